@@ -1,0 +1 @@
+"""Column expressions: the shop's per-row rules, all evaluated inside the JVM."""

@@ -1,0 +1,68 @@
+"""Advertising metrics. The ad platform sends every number as text."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from storetally.functions.numbers import decimal_or_zero, or_zero, round_exact, truncate, whole_ratio
+
+# Funnel steps and the word that marks their action types. An action counts for the first step it fits.
+FUNNEL_STEPS = {"purchases": "purchase", "add_to_cart": "add_to_cart", "checkouts": "initiate_checkout"}
+
+# Ratings of the return on ad spend (good, caution, at risk) and where the first two begin.
+GOOD, CAUTION, AT_RISK = "양호", "주의", "위험"
+GOOD_FROM, CAUTION_FROM = 3.0, 1.5
+
+
+def _sum_of_types(entries: Column, word: str, unless: tuple[str, ...] = ()) -> Column:
+    def add(total: Column, entry: Column) -> Column:
+        action_type = entry["action_type"]
+        fits = action_type.contains(word)
+        for other in unless:
+            fits &= ~action_type.contains(other)
+        return F.when(fits, total + decimal_or_zero(entry["value"])).otherwise(total)
+
+    return or_zero(F.aggregate(entries, F.lit(0.0), add))
+
+
+def action_funnel(actions: Column) -> dict[str, Column]:
+    """The count for each funnel step. Overlapping types, such as ``omni_purchase``, all add up."""
+    words = tuple(FUNNEL_STEPS.values())
+    return {step: _sum_of_types(actions, words[at], words[:at]) for at, step in enumerate(FUNNEL_STEPS)}
+
+
+def purchase_value(action_values: Column) -> Column:
+    """The revenue that the ad platform attributes to its purchases."""
+    return _sum_of_types(action_values, FUNNEL_STEPS["purchases"])
+
+
+def insight_figures(record: Column) -> list[Column]:
+    """The typed figures of an account or campaign record; whatever is missing or unreadable is 0."""
+    figures = {
+        "spend": decimal_or_zero(record["spend"]),
+        "impressions": truncate(decimal_or_zero(record["impressions"])),
+        "clicks": truncate(decimal_or_zero(record["clicks"])),
+        "ctr": decimal_or_zero(record["ctr"]),
+        **action_funnel(record["actions"]),
+        "purchase_value": purchase_value(record["action_values"]),
+    }
+    return [figure.alias(name) for name, figure in figures.items()]
+
+
+def ad_roas(value: Column, spend: Column) -> Column:
+    """Attributed revenue per won spent, to two decimals; 0 without spend."""
+    return F.when(spend != 0, round_exact(value / spend, 2)).otherwise(0.0)
+
+
+def shop_roas(revenue: Column, spend: Column) -> Column:
+    """The shop's real revenue per won spent, to two decimals; 0 unless spend is positive."""
+    return F.when(spend > 0, round_exact(revenue / spend, 2)).otherwise(0.0)
+
+
+def ad_cpa(spend: Column, purchases: Column) -> Column:
+    """Cost per purchase in whole won; 0 without purchases."""
+    return whole_ratio(spend, purchases)
+
+
+def roas_band(roas: Column, good_from: float = GOOD_FROM, caution_from: float = CAUTION_FROM) -> Column:
+    """The rating of a rounded return on spend."""
+    return F.when(roas >= good_from, GOOD).when(roas >= caution_from, CAUTION).otherwise(AT_RISK)

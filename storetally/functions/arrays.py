@@ -1,0 +1,27 @@
+"""Helpers for list columns."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def or_empty(items: Column | str) -> Column:
+    """The list, or an empty one for null."""
+    return F.coalesce(items, F.array())
+
+
+def join_each(items: Column | str, describe: Callable[[Column], Column], separator: str) -> Column:
+    """Describe every entry and join the texts; a null list gives ``''``."""
+    return F.concat_ws(separator, F.transform(items, describe))
+
+
+def collect_in_order(value: Column | str, position: Column | str) -> Column:
+    """Aggregate a group's non-null values into a list, by ascending position."""
+    entry = F.named_struct(F.lit("position"), position, F.lit("value"), value)
+    return F.sort_array(F.collect_list(F.when(F.isnotnull(value), entry)))["value"]
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly expression once per row, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]

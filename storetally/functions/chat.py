@@ -1,0 +1,67 @@
+"""What a chat question is about: its intent, year and season."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from storetally.functions.products import SEASON_NAMES
+from storetally.functions.text import contains_any, non_blank, render, translate_code
+
+IntentRules = Mapping[str, Sequence[str]]
+
+FREE_FORM = "free_form"
+
+# The keywords of each intent, in order of priority.
+INTENT_RULES: IntentRules = {
+    "stock": ("재고", "입고", "출고", "상품코드", "창고"),
+    "delivery": ("배송대기", "배송 대기", "발송대기", "발송 대기", "아직 안 보낸", "안보낸", "미발송"),
+    "products": (
+        "베스트셀러",
+        "TOP 상품",
+        "탑 상품",
+        "시즌 인기",
+        "시즌별",
+        "연도별",
+        "잘 팔리는",
+        "잘팔리는",
+        "인기 아이템",
+        "인기아이템",
+        "인기 상품",
+        "인기상품",
+        "많이 팔린",
+        "많이팔린",
+        "판매 순위",
+        "판매순위",
+        "어떤 상품",
+        "어떤상품",
+        "뭐가 잘",
+        "뭐가잘",
+    ),
+    "shop": ("매출", "주문", "판매", "결제", "객단가", "AOV", "aov", "몇건"),
+    "ads": ("광고", "ROAS", "roas", "로아스", "CPA", "cpa", "캠페인", "클릭", "노출", "CTR", "ctr", "전환"),
+    "competitor": ("경쟁", "벤치마킹", "트렌드"),
+    "briefing": ("브리핑", "요약", "전체", "리포트", "보고", "현황"),
+}
+
+
+def classify_intent(text: Column, rules: IntentRules = INTENT_RULES) -> Column:
+    """The first intent with a keyword in the text, case-sensitive; ``free_form`` if there is none."""
+    hits = [F.when(contains_any(text, keywords), intent) for intent, keywords in rules.items()]
+    return F.coalesce(*hits, F.lit(FREE_FORM))
+
+
+def asked_year(text: Column) -> Column:
+    """The first number from 2000 to 2099 anywhere in the text, or null."""
+    return non_blank(F.regexp_extract(text, "20[0-9]{2}", 0)).cast("int")
+
+
+def asked_season(text: Column) -> Column:
+    """The season that the text names, or null. Korean names win over English, then calendar order."""
+    words = [*SEASON_NAMES.items(), *((season, season) for season in SEASON_NAMES)]
+    return F.coalesce(*(F.when(text.contains(word), season) for season, word in words))
+
+
+def period_label(year: Column, season: Column) -> Column:
+    """A year and season in words, such as ``2024년 봄``; either may be null."""
+    return F.concat_ws(" ", render("{year}년", year=year), translate_code(season, SEASON_NAMES))

@@ -1,0 +1,55 @@
+"""Customer tiers and contact details."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from storetally.functions.text import ascii_digits, non_blank, or_blank
+
+
+@dataclass(frozen=True)
+class Tiers:
+    """Labels for consecutive ranges of a number; each limit is the first value of the next tier."""
+
+    labels: tuple[str, ...]
+    limits: tuple[int, ...]
+
+    def __post_init__(self) -> None:
+        if not self.limits or len(self.labels) != len(self.limits) + 1 or list(self.limits) != sorted(self.limits):
+            raise ValueError("tiers need ascending limits and one more label than limits")
+
+    def label(self, value: Column) -> Column:
+        """The label of the tier that the value falls in."""
+        tier = F.when(value < self.limits[0], self.labels[0])
+        for limit, label in zip(self.limits[1:], self.labels[1:]):
+            tier = tier.when(value < limit, label)
+        return tier.otherwise(self.labels[-1])
+
+
+# The shop's tiers by lifetime spend in won, and by number of orders.
+AMOUNT_TIERS = Tiers(
+    ("10만원미만", "10-20만원", "20-30만원", "30-40만원", "40만원이상"), (100_000, 200_000, 300_000, 400_000)
+)
+COUNT_TIERS = Tiers(("1회", "2회", "3회", "4-5회", "6회이상"), (2, 3, 4, 6))
+
+
+def amount_tier(total_amount: Column, tiers: Tiers = AMOUNT_TIERS) -> Column:
+    """A customer's tier by lifetime spend."""
+    return tiers.label(total_amount)
+
+
+def count_tier(order_count: Column, tiers: Tiers = COUNT_TIERS) -> Column:
+    """A customer's tier by number of orders."""
+    return tiers.label(order_count)
+
+
+def customer_key(phone: Column | str, email: Column | str, member_code: Column | str) -> Column:
+    """The first non-empty of three stripped contacts, or null. Case and hyphens are kept."""
+    return F.coalesce(non_blank(phone), non_blank(email), non_blank(member_code))
+
+
+def format_phone(phone: Column | str) -> Column:
+    """A phone for display: 11 digits as 3-4-4, 10 as 3-3-4, others bare, and ``-`` if there is none."""
+    hyphenated = F.regexp_replace(ascii_digits(phone), r"\A(\d{3})(\d{3,4})(\d{4})\z", "$1-$2-$3")
+    return F.when(or_blank(phone) == "", "-").otherwise(hyphenated)

@@ -1,0 +1,101 @@
+"""Calendar rules. Nothing here reads the clock or depends on the session's time zone."""
+
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from storetally.functions.text import or_blank
+
+SHOP_TIME_ZONE = "+09:00"
+STALE_AFTER_DAYS = 2
+SECONDS_PER_DAY = 86_400
+# 9999-12-31 00:00 UTC. Anything later is a corrupt value rather than a time.
+LAST_EPOCH_SECOND = 253_402_214_400
+
+
+def local_date(instant: Column | str, tz: str = SHOP_TIME_ZONE) -> Column:
+    """The calendar date of an instant in a zone given as an offset or a region name."""
+    wall_clock = F.unix_seconds(F.from_utc_timestamp(instant, tz))
+    return F.date_from_unix_date(F.floor(wall_clock / SECONDS_PER_DAY).cast("int"))
+
+
+def is_known_time(epoch_seconds: Column) -> Column:
+    """Whether an epoch value is a real time; the storefront sends 0 for an unknown one."""
+    return epoch_seconds.between(1, LAST_EPOCH_SECOND)
+
+
+def epoch_to_local_date(epoch_seconds: Column, tz: str = SHOP_TIME_ZONE) -> Column:
+    """The local date of an epoch second, or null for an unknown time."""
+    return local_date(F.timestamp_seconds(F.when(is_known_time(epoch_seconds), epoch_seconds)), tz)
+
+
+def near_day(epoch_seconds: Column, day: date) -> Column:
+    """Literal bounds that hold the day in every time zone, so a scan can skip the other days."""
+    midnight = (day - date(1970, 1, 1)).days * SECONDS_PER_DAY
+    return epoch_seconds.between(midnight - SECONDS_PER_DAY, midnight + 2 * SECONDS_PER_DAY)
+
+
+def exact_date(text: Column) -> Column:
+    """The date if the text is exactly a real ``yyyy-MM-dd`` date, else null."""
+    return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
+
+
+def leading_date(text: Column | str) -> Column:
+    """The real ``yyyy-MM-dd`` date that the text starts with, else null. No zone conversion."""
+    return exact_date(F.substring(text, 1, 10))
+
+
+def spreadsheet_date(text: Column) -> Column:
+    """Like :func:`leading_date`, but ``yyyy/MM/dd`` and ``yyyy.MM.dd`` count too."""
+    hyphenated = F.translate(F.substring(text, 1, 10), "/.", "--")
+    return F.when(text.rlike(r"\A(?!0000)\d{4}([-/.])\d\d\1\d\d"), hyphenated.try_cast("date"))
+
+
+def iso_day(text: Column | str) -> Column:
+    """The day part of ISO 8601 text, unchecked; ``''`` for null."""
+    return F.substring(or_blank(text), 1, 10)
+
+
+def iso_minute(text: Column | str) -> Column:
+    """ISO 8601 text as ``yyyy-MM-dd HH:mm``, unchecked; ``''`` for null."""
+    return F.replace(F.substring(or_blank(text), 1, 16), F.lit("T"), F.lit(" "))
+
+
+def within(day: Column, first: date | None, last: date | None) -> Column:
+    """Whether a date lies between two inclusive bounds, each of which may be left out."""
+    condition = F.lit(True) if first is None else day >= F.lit(first)
+    return condition if last is None else condition & (day <= F.lit(last))
+
+
+def year_month(day: Column | str) -> Column:
+    """``yyyy-MM`` of a date."""
+    return F.date_format(day, "yyyy-MM")
+
+
+def month_number(day: Column | str) -> Column:
+    """Months since year 0, so that subtracting two values counts calendar months."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def month_label(number: Column) -> Column:
+    """``yyyy-MM`` of a :func:`month_number`."""
+    return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
+
+
+def calendar_parts(day: Column | str) -> list[Column]:
+    """The columns ``year``, ``month`` and ``yearmonth``, all null without a date."""
+    return [F.year(day).alias("year"), F.month(day).alias("month"), year_month(day).alias("yearmonth")]
+
+
+def report_week_start(report_date: Column) -> Column:
+    """The first day of the week shown beside a report day.
+
+    A day is reported the morning after, so Sunday's report falls in a new week and shows Sunday alone.
+    """
+    return F.date_sub(report_date, F.weekday(report_date) % 6)
+
+
+def is_stale(age_days: Column) -> Column:
+    """Whether figures of that age deserve a warning; an unknown age does not."""
+    return F.coalesce(age_days >= STALE_AFTER_DAYS, F.lit(False))

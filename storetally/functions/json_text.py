@@ -1,0 +1,57 @@
+"""Strict JSON decoding with a declared schema."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from storetally.functions.arrays import let, or_empty
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_rejected",
+}
+
+
+def parse_object(text: Column, fields: str = "") -> Column:
+    """Decode the given fields if the text is exactly one valid JSON object; otherwise give null.
+
+    ``from_json`` stops after the first value, and reports a wrongly typed field like a syntax error.
+    So the text is parsed in front of an end marker, which the parser reaches only if nothing trails
+    the object. The rare text that gets flagged is checked again for syntax alone; if that passes,
+    its wrongly typed fields are null and the others stand.
+    """
+    marker = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":'), marker.cast("string"), F.lit("}]}"))
+
+    def parse(declared: str) -> Column:
+        entry = ", ".join(filter(None, [declared, "_end: bigint"]))
+        return F.from_json(wrapped, f"items array<struct<{entry}>>, _rejected string", _STRICT)
+
+    def accept(parsed: Column) -> Column:
+        items = parsed["items"]
+        well_formed = parsed["_rejected"].isNull()
+        if fields:
+            well_formed |= parse("")["_rejected"].isNull()
+        return F.when((F.size(items) == 2) & (F.get(items, 1)["_end"] == marker) & well_formed, F.get(items, 0))
+
+    return let(parse(fields), accept)
+
+
+def is_object(text: Column) -> Column:
+    """Whether the text is exactly one valid JSON object."""
+    return parse_object(text).isNotNull()
+
+
+def is_empty_object(text: Column) -> Column:
+    """Whether the text is a JSON object without fields."""
+    return text.rlike(r"\A\{[ \t\r\n]*\}\z")
+
+
+def encode_list(items: Column | str) -> Column:
+    """A list as JSON text with Unicode unescaped; null becomes ``[]``."""
+    return F.to_json(or_empty(items))
+
+
+def decode_list(text: Column, entry_type: str) -> Column:
+    """JSON text as a list; anything that is not a well-formed list gives an empty one."""
+    return or_empty(F.when(text.rlike(r"\A\s*\["), F.from_json(text, f"array<{entry_type}>")))

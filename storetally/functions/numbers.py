@@ -1,0 +1,70 @@
+"""Reading, rounding and displaying numbers. None of these raises on bad input, even in ANSI mode."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+PLAIN_DECIMAL = r"[+-]?[0-9]+(?:\.[0-9]+)?"
+
+
+def or_zero(number: Column | str) -> Column:
+    """The number, or 0 for null."""
+    return F.coalesce(number, F.lit(0))
+
+
+def decimal_or_zero(text: Column) -> Column:
+    """A plain decimal such as ``-12.5`` as a double; null, ``1e3``, ``1,000`` and words give 0."""
+    return F.when(text.rlike(rf"\A{PLAIN_DECIMAL}\z"), text.cast("double")).otherwise(0.0)
+
+
+def whole_part(text: Column) -> Column:
+    """A plain decimal, outer spaces allowed, truncated toward zero; null for other text."""
+    digits = F.substring_index(F.trim(text), ".", 1)
+    return F.when(text.rlike(rf"\A *{PLAIN_DECIMAL} *\z"), digits.try_cast("bigint"))
+
+
+def truncate(number: Column) -> Column:
+    """A double truncated toward zero; 0 if it does not fit in 64 bits."""
+    return or_zero(number.try_cast("bigint"))
+
+
+def _formatted(number: Column | str, pattern: str) -> Column:
+    return F.call_function("format_number", number, F.lit(pattern))
+
+
+def fixed_decimals(number: Column | str, digits: int) -> Column:
+    """Text with exactly that many decimals, rounding the double's exact value, ties to even."""
+    return _formatted(number, "0." + "0" * digits)
+
+
+def round_exact(number: Column, digits: int) -> Column:
+    """Round the double's exact binary value, ties to even.
+
+    ``bround`` rounds the shortest decimal text instead: 107/40 is just below 2.675, yet it gives 2.68.
+    Adding 0.0 turns a negative zero into zero.
+    """
+    return fixed_decimals(number, digits).try_cast("double") + 0.0
+
+
+def round_whole(number: Column | str) -> Column:
+    """Round to a whole double, ties to even."""
+    return F.rint(number) + 0.0
+
+
+def whole_ratio(amount: Column, count: Column) -> Column:
+    """Amount per unit in whole won, ties to even; 0 unless the count is positive."""
+    return F.when(count > 0, round_whole(amount / count)).otherwise(0.0)
+
+
+def grouped(number: Column | str) -> Column:
+    """Whole-number text with thousands commas, ties to even: ``1,234``."""
+    return F.replace(F.format_number(number, 0), F.lit("-0"), F.lit("0"))
+
+
+def ungrouped(number: Column | str) -> Column:
+    """Whole-number text without commas, ties to even: ``1234``."""
+    return _formatted(round_whole(number), "0")
+
+
+def shortest_decimal(number: Column | str) -> Column:
+    """The shortest text with at least one decimal and no exponent: ``3.0``, ``2.67``."""
+    return _formatted(number, "0.0" + "#" * 20)

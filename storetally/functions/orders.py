@@ -1,0 +1,86 @@
+"""Reading the nested orders of the order-management system."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from storetally.functions.arrays import join_each, or_empty
+from storetally.functions.text import or_blank, strip, translate_code
+
+AWAITING_SHIPMENT = "OSS02"
+# The order desk's tabs: preparing, awaiting shipment, in transit, delivered and returned.
+STATUS_TABS = ("OSS01", "OSS02", "OSS03", "OSS04", "OSS08")
+
+# Status codes and the labels that staff see.
+STATUS_LABELS = {
+    "OSS01": "상품준비중",
+    "OSS02": "배송대기",
+    "OSS03": "배송중",
+    "OSS04": "배송완료",
+    "OSS05": "구매확정",
+    "OSS06": "취소",
+    "OSS07": "교환",
+    "OSS08": "반품",
+    "OSS09": "환불",
+    "SHIPPED": "배송중",
+    "PARTIAL_SHIPPED": "부분배송",
+    "PARTIAL_CANCEL": "부분취소",
+    "PARTIAL_EXCHANGE": "부분교환",
+    "PARTIAL_CANCEL_RETURN": "부분취소반품",
+    "PARTIAL_RETURN": "부분반품",
+}
+
+
+def status_label(code: Column, labels: Mapping[str, str] = STATUS_LABELS) -> Column:
+    """The label of a status; an unknown code passes through and null becomes ``''``."""
+    return F.coalesce(translate_code(code, labels), code, F.lit(""))
+
+
+def order_items(sections: Column) -> Column:
+    """The items of all sections in order, never null. One null section would make ``flatten`` null."""
+    return or_empty(F.flatten(F.array_compact(sections["order_section_item_list"])))
+
+
+def item_qty(item: Column) -> Column:
+    """An item's quantity; an item without one is a single unit."""
+    return F.coalesce(item["qty"], F.lit(1))
+
+
+def total_qty(items: Column) -> Column:
+    """The units in a list of items."""
+    return F.aggregate(items, F.lit(0).cast("bigint"), lambda total, item: total + item_qty(item))
+
+
+def option_string(options: Column, within: str = ":", between: str = ", ") -> Column:
+    """An item's options in order, as ``key:value, key:value``."""
+    return join_each(
+        options, lambda option: F.concat_ws(within, or_blank(option["key"]), or_blank(option["value"])), between
+    )
+
+
+def first_delivery(deliveries: Column) -> dict[str, Column]:
+    """The recipient fields of an order's first delivery, all ``''`` if it has none."""
+    delivery = F.get(deliveries, 0)
+    return {
+        "receiver": or_blank(delivery["receiver_name"]),
+        "receiver_call": or_blank(delivery["receiver_call"]),
+        "zipcode": or_blank(delivery["zipcode"]),
+        "address": strip(F.concat_ws(" ", delivery["addr1"], delivery["addr2"])),
+        "delivery_memo": or_blank(delivery["memo"]),
+    }
+
+
+def payment_method(payments: Column) -> Column:
+    """The first method named in the last payment that names one, or ``''``."""
+
+    def first_method(payment: Column) -> Column:
+        methods = F.transform(payment["data"], lambda entry: entry["easy"]["body_data"]["payment_method"])
+        return F.get(F.filter(methods, lambda method: method != ""), 0)
+
+    return F.aggregate(or_empty(payments), F.lit(""), lambda found, payment: F.coalesce(first_method(payment), found))
+
+
+def active_memos(memos: Column) -> Column:
+    """The staff memos that are not marked as deleted, never null."""
+    return F.filter(or_empty(memos), lambda memo: ~memo["is_del"].eqNullSafe("Y"))

@@ -1,0 +1,54 @@
+"""Product names, codes and selling seasons."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from storetally.functions.numbers import or_zero
+from storetally.functions.text import or_blank, render, strip
+
+# Selling seasons with their months and Korean names. Winter lies within one calendar year.
+SEASON_MONTHS = {"spring": (3, 4, 5), "summer": (6, 7, 8), "fall": (9, 10, 11), "winter": (12, 1, 2)}
+SEASON_NAMES = {"spring": "봄", "summer": "여름", "fall": "가을", "winter": "겨울"}
+
+# A product code is bracketed and starts with two capitals, as in "Tee [AB12]".
+PRODUCT_CODE = r"\[([A-Z]{2}[\p{L}\p{N}_]*)\]"
+UNNAMED_FAMILY = "기타"
+FAMILY_LENGTH = 20
+
+
+def product_code(product: Column | str) -> Column:
+    """The first code in a product name, or ``''``."""
+    return F.regexp_extract(product, PRODUCT_CODE, 1)
+
+
+def product_family(product: Column | str) -> Column:
+    """The start of a product name before any bracket, which groups its variants on a backlog."""
+    family = F.substring(strip(F.substring_index(product, "[", 1)), 1, FAMILY_LENGTH)
+    return F.when(or_blank(product) == "", UNNAMED_FAMILY).otherwise(family)
+
+
+def season_of(day: Column | str) -> Column:
+    """The selling season of a date, or null without one."""
+    by_month = {month: season for season, months in SEASON_MONTHS.items() for month in months}
+    return F.element_at(F.lit([by_month[month] for month in range(1, 13)]), F.month(day))
+
+
+def matches_keyword(product: Column, keyword: str) -> Column:
+    """Whether a keyword occurs in the name, ignoring case; ``%`` and ``_`` are wildcards."""
+    pattern = keyword.replace("\\", "\\\\")
+    return product.ilike(f"%{pattern}%") if keyword else F.lit(True)
+
+
+def listed_product(goods: Column) -> list[Column]:
+    """The normalised fields of a competitor's product. Its price is the list price, else the selling price."""
+    prices = (F.nullif(goods[name], F.lit(0)) for name in ("normal_price", "price"))
+    return [
+        or_blank(goods["goods_name"]).alias("name"),
+        F.coalesce(*prices, F.lit(0)).alias("price"),
+        *(or_zero(goods[name]).alias(name) for name in ("sale_rate", "review_count", "review_score")),
+    ]
+
+
+def discount_tag(sale_rate: Column) -> Column:
+    """A discount as ``-15%``, or ``''`` if there is none."""
+    return F.when(sale_rate != 0, render("-{rate}%", rate=sale_rate)).otherwise("")

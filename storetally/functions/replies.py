@@ -1,0 +1,31 @@
+"""Recovering the JSON object from a language model's reply."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from storetally.functions.arrays import let
+from storetally.functions.text import or_blank, strip
+
+FENCE = "```"
+
+
+def unfence(reply: Column | str) -> Column:
+    """The content of the reply's first code fence, or the whole reply if it has none; stripped."""
+    fenced = F.regexp_replace(F.get(F.split(reply, FENCE, 3), 1), r"\Ajson", "")
+    return strip(F.coalesce(fenced, or_blank(reply)))
+
+
+def repair_json(text: Column) -> Column:
+    """Cut after the last ``}`` that starts a line and close what is still open; null without such a line.
+
+    This drops prose after an indented object. The result is a candidate that may still be invalid.
+    """
+
+    def close(cut: Column) -> Column:
+        def missing(opening: str, closing: str) -> Column:
+            excess = F.length(F.replace(cut, F.lit(closing))) - F.length(F.replace(cut, F.lit(opening)))
+            return F.repeat(F.lit(closing), excess)
+
+        return F.when(cut != "", F.concat(cut, missing("[", "]"), missing("{", "}")))
+
+    return let(F.regexp_extract(text, r"(?s)\A.*\n\}", 0), close)

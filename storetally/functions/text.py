@@ -1,0 +1,76 @@
+"""Cleaning, matching and composing text."""
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
+from string import Formatter
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The code points with the Unicode White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
+
+
+def strip(text: Column | str) -> Column:
+    """Remove outer Unicode white space; Spark's own ``trim`` removes only spaces."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def or_blank(text: Column | str) -> Column:
+    """The text, or ``''`` for null."""
+    return F.coalesce(text, F.lit(""))
+
+
+def non_blank(text: Column | str) -> Column:
+    """The text, or null for ``''``."""
+    return F.nullif(text, F.lit(""))
+
+
+def ascii_digits(text: Column | str) -> Column:
+    """Only the digits 0 to 9 of the text."""
+    return F.regexp_replace(text, "[^0-9]+", "")
+
+
+def truncate_text(text: Column, limit: int, keep: int | None = None, suffix: str = "...") -> Column:
+    """Cut text longer than ``limit`` code points to ``keep`` of them (default ``limit``) plus a suffix."""
+    shortened = F.concat(F.substring(text, 1, limit if keep is None else keep), F.lit(suffix))
+    return F.when(F.length(text) > limit, shortened).otherwise(text)
+
+
+def contains_any(text: Column, words: Iterable[str]) -> Column:
+    """Whether one of the words occurs literally in the text."""
+    return reduce(or_, (text.contains(word) for word in words), F.lit(False))
+
+
+def translate_code(code: Column, labels: Mapping[str, str]) -> Column:
+    """The label of a code, or null for an unknown one."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values()))), code)
+
+
+def render(template: str, **values: Column) -> Column:
+    """Fill the ``{name}`` gaps of a template with the given columns, or else with the column of that name.
+
+    A null value makes the whole text null, so ``concat_ws`` leaves out the parts that have no data.
+    """
+    parts = []
+    for literal, name, _, _ in Formatter().parse(template):
+        if literal:
+            parts.append(F.lit(literal))
+        if name:
+            parts.append((values[name] if name in values else F.col(name)).cast("string"))
+    return F.concat(*parts)
+
+
+def escape_html(text: Column | str) -> Column:
+    """Make text safe to place between HTML tags; null becomes ``''``."""
+    escaped = or_blank(text)
+    for character, entity in HTML_ENTITIES.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(entity))
+    return escaped

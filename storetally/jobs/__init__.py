@@ -1,0 +1 @@
+"""Jobs that write tables and files. Each can be run again after a stop without harm."""

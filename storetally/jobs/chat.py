@@ -1,0 +1,56 @@
+"""Working through the chat bot's request log."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.text import render, strip, truncate_text
+from storetally.operators import answers, chat_replies
+from storetally.operators.ads import campaign_figures
+from storetally.operators.chat import blocked_senders
+from storetally.operators.commentary import QUESTION_PROMPT, LanguageModel, ask_model
+from storetally.operators.fulfilment import waiting_lines
+from storetally.shop import Shop
+from storetally.storage.scratch import materialize
+from storetally.storage.warehouse import Warehouse
+
+BY_MODEL = "model"
+
+
+def route_chat(shop: Shop, warehouse: Warehouse) -> DataFrame:
+    """Store every request's route and intent in ``routed_messages``, and log the ``blocked_senders``."""
+    table = warehouse["routed_messages"]
+    table.replace(shop.questions.drop("raw_text"))
+    routed = table.read()
+    warehouse["blocked_senders"].replace(blocked_senders(routed))
+    return routed
+
+
+def answer_chat(shop: Shop, warehouse: Warehouse, model: LanguageModel | None = None) -> DataFrame:
+    """Store the reply to every question of an allowed user in ``chat_replies``.
+
+    With a ``model``, open questions get its answer; otherwise, and where it fails, the figures that bear on them.
+    """
+    by_run = chat_replies.run_topics(
+        materialize(shop.run_stats),
+        campaign_figures(shop.table("ad_campaign_rows")),
+        shop.briefings,
+        shop.competitor_lists,
+        shop.competitor_analyses,
+    )
+    products = chat_replies.product_topics(shop.table("stored_sales"))
+    delivery = chat_replies.delivery_topic(waiting_lines(shop.table("oms_orders")))
+    topics = by_run.unionByName(products.unionByName(delivery), allowMissingColumns=True)
+
+    replies = chat_replies.reply_to_questions(shop.questions, shop.table("daily_runs"), topics, shop.tz)
+    table = warehouse["chat_replies"]
+    table.replace(replies if model is None else _with_model_answers(materialize(replies), model))
+    return table.read()
+
+
+def _with_model_answers(replies: DataFrame, model: LanguageModel) -> DataFrame:
+    is_open, answered = F.col("outcome") == answers.NEEDS_MODEL, F.col("answer").isNotNull()
+    answer = truncate_text(strip("answer"), chat_replies.REPLY_LENGTH, chat_replies.REPLY_KEPT)
+    asked = ask_model(replies.where(is_open).withColumn("prompt", render(QUESTION_PROMPT)), model).withColumns(
+        {"reply": F.coalesce(answer, "reply"), "outcome": F.when(answered, BY_MODEL).otherwise(F.col("outcome"))}
+    )
+    return replies.where(~is_open).unionByName(asked.select(*replies.columns))

@@ -1,0 +1,133 @@
+"""Keeping the customer table and exporting it."""
+
+import logging
+from dataclasses import asdict, dataclass
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.dates import SHOP_TIME_ZONE
+from storetally.operators import corrections
+from storetally.operators.crawls import crawl_completeness
+from storetally.operators.customer_lists import CustomerSearch, public_columns, sort_customers
+from storetally.operators.customers import customer_kpis, customer_summary, purchases
+from storetally.operators.joins import join_lookup
+from storetally.sources.feeds import scan_shop_orders
+from storetally.sources.pages import SHOP, decode_pages, quarantined_pages
+from storetally.storage import exports
+from storetally.storage.run_log import DEFAULT_LEASE, RunLog
+from storetally.storage.scratch import cached, materialize
+from storetally.storage.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+# The CSV export's columns and their headings.
+CSV_HEADINGS = {
+    "name": "이름",
+    "phone": "전화번호",
+    "email": "이메일",
+    "total_amount": "누적금액(원)",
+    "order_count": "구매횟수",
+    "first_order": "첫구매일",
+    "last_order": "최근구매일",
+    "tier": "구간",
+}
+
+
+@dataclass(frozen=True)
+class UpdateResult:
+    """What a customer update read and stored."""
+
+    crawls_used: int
+    crawls_rejected: int
+    orders: int = 0
+    customers: int = 0
+    total_amount: int = 0
+
+
+def rebuild_customers(orders: DataFrame, warehouse: Warehouse, tz: str = SHOP_TIME_ZONE) -> int:
+    """Replace ``customer_summary`` with the summary of all orders; returns the rows now stored."""
+    table = warehouse["customer_summary"]
+    table.replace(customer_summary(purchases(orders, tz)))
+    stored = table.read().count()
+    log.info("customer_summary holds %d customers", stored)
+    return stored
+
+
+def update_log(warehouse: Warehouse, lease: timedelta = DEFAULT_LEASE) -> RunLog:
+    """The record of customer updates: whether one is running, and how the last one ended."""
+    return RunLog(warehouse.spark, f"{warehouse.path}/customer_updates", lease)
+
+
+def update_customers(
+    responses: DataFrame, warehouse: Warehouse, tz: str = SHOP_TIME_ZONE, lease: timedelta = DEFAULT_LEASE
+) -> UpdateResult:
+    """Replace ``customer_summary`` from the complete shop crawls, and list the others in ``rejected_crawls``.
+
+    A half-fetched crawl would understate every customer in it, so it is left out whole; without any
+    complete crawl the table stays as it is. Raises ``AlreadyRunning`` while another update runs.
+    """
+    with update_log(warehouse, lease).exclusive() as outcome, cached(decode_pages(responses, SHOP)) as decoded:
+        result = _store_complete_crawls(decoded, warehouse, tz)
+        outcome.update(asdict(result))
+    log.info("%s", result)
+    return result
+
+
+def _store_complete_crawls(decoded: DataFrame, warehouse: Warehouse, tz: str) -> UpdateResult:
+    crawls = materialize(crawl_completeness(decoded))
+    complete = F.col("complete")
+    warehouse["rejected_crawls"].replace(crawls.where(~complete))
+    used, rejected = crawls.agg(F.count_if(complete), F.count_if(~complete)).first()
+    if not used:
+        return UpdateResult(used, rejected)
+
+    orders = scan_shop_orders(join_lookup(decoded, crawls.where(complete), ["crawl_id"], "page_id", "left_semi"))
+    table = warehouse["customer_summary"]
+    table.replace(customer_summary(purchases(orders, tz)))
+    stored = customer_kpis(table.read()).first()
+    return UpdateResult(used, rejected, orders.count(), stored.customers, stored.revenue)
+
+
+def merge_corrections(orders: DataFrame, warehouse: Warehouse, tz: str = SHOP_TIME_ZONE) -> None:
+    """Merge new and edited orders into ``customer_summary``, rewriting only the customers they affect.
+
+    ``order_versions`` remembers each order's latest version; the first merge starts both tables afresh.
+    It is written last, so a merge that stopped in between is simply redone, and a finished one finds nothing new.
+    """
+    summary, versions = warehouse["customer_summary"], warehouse["order_versions"]
+    arrived = corrections.order_versions(orders, tz)
+    if not versions.exists():
+        with cached(arrived):
+            summary.replace(corrections.summarize_versions(arrived))
+            versions.replace(arrived)
+        return
+
+    stored = versions.read()
+    newer = materialize(corrections.newer_versions(stored, arrived))
+    if not newer.isEmpty():
+        summary.upsert(corrections.corrected_customers(stored, newer), delete_when=F.col("order_count").isNull())
+        versions.upsert(newer.drop("former_key"))
+
+
+def export_customers_json(responses: DataFrame, output: str, run_time: datetime, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+    """Export the customers in landed shop pages for the dashboard, highest spend first; returns the export.
+
+    Error and malformed pages are listed in a second export, ``<output>/bad_pages``.
+    """
+    with cached(decode_pages(responses, SHOP)) as decoded:
+        exports.write_json(quarantined_pages(decoded), f"{output}/bad_pages")
+        customers = sort_customers(customer_summary(purchases(scan_shop_orders(decoded), tz)))
+        rows = public_columns(customers).withColumn("updated_at", F.lit(f"{run_time:%Y-%m-%d %H:%M}"))
+        log.info("customers exported to %s", exports.write_json(rows, output))
+    return exports.read_json(responses.sparkSession, output, rows.schema)
+
+
+def export_customers_csv(customers: DataFrame, output: str, search: CustomerSearch | None = None) -> DataFrame:
+    """Export the customers that a search finds, by default all, highest spend first; returns the export."""
+    search = search or CustomerSearch()
+    found = sort_customers(customers.where(search.matches()))
+    rows = found.withColumnRenamed(search.tier_column, "tier").select(*CSV_HEADINGS)
+    log.info("customers exported to %s", exports.write_csv(rows, output, list(CSV_HEADINGS.values())))
+    return exports.read_csv(customers.sparkSession, output, rows.schema)

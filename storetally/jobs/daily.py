@@ -1,0 +1,113 @@
+"""The daily job and the five tables that it keeps."""
+
+import logging
+from dataclasses import dataclass, fields
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from storetally.functions.dates import SHOP_TIME_ZONE
+from storetally.jobs.steps import run_steps
+from storetally.operators import ads, analyses, competitors, daily
+from storetally.operators.runs import latest_runs
+from storetally.sources.tables import empty_table, read_optional_table, read_table
+from storetally.storage.scratch import checkpoint
+from storetally.storage.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class DailySources:
+    """The inputs of the daily job. All but the run log may be missing."""
+
+    daily_runs: DataFrame
+    shop_orders: DataFrame | None = None
+    ad_campaign_rows: DataFrame | None = None
+    competitor_listings: DataFrame | None = None
+    model_replies: DataFrame | None = None
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> "DailySources":
+        """Whichever of the inputs lie in a folder."""
+        required, *optional = (source.name for source in fields(cls))
+        return cls(read_table(spark, data_dir, required), *(read_optional_table(spark, data_dir, name) for name in optional))
+
+    def missing(self) -> list[str]:
+        """The names of the inputs that are not there."""
+        return [source.name for source in fields(self) if getattr(self, source.name) is None]
+
+
+def upsert_daily_stats(stats: DataFrame, warehouse: Warehouse) -> None:
+    """Insert or replace days in ``daily_stats``, unless a later run is already stored."""
+    warehouse["daily_stats"].upsert(stats, newer_by="run_id")
+
+
+def apply_runs(runs: DataFrame, orders: DataFrame, warehouse: Warehouse, tz: str = SHOP_TIME_ZONE) -> None:
+    """Store each day as its latest run saw it, without the orders that arrived later."""
+    upsert_daily_stats(daily.stats_at_start(latest_runs(runs), daily.day_orders(orders, tz)), warehouse)
+
+
+def replace_campaign_days(campaign_rows: DataFrame, runs: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the runs' days in ``campaigns``. A run that fetched nothing clears its day."""
+    warehouse["campaigns"].replace_days(ads.campaign_metrics(campaign_rows, runs).select(*ads.CAMPAIGN_COLUMNS), runs)
+
+
+def replace_competitor_days(listings: DataFrame, runs: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the runs' days in ``competitor_products``. A run that fetched nothing clears its day."""
+    products = competitors.competitor_products(competitors.competitor_lists(listings, runs))
+    warehouse["competitor_products"].replace_days(products, runs)
+
+
+def upsert_briefing_analyses(replies: DataFrame, warehouse: Warehouse) -> None:
+    """Insert or replace days in ``briefing_analysis``, unless a later reply is already stored."""
+    warehouse["briefing_analysis"].upsert(analyses.encode_lists(analyses.briefing_analyses(replies)), newer_by="reply_id")
+
+
+def read_briefing_analyses(warehouse: Warehouse) -> DataFrame:
+    """The stored briefings with their lists decoded."""
+    return analyses.decode_lists(warehouse["briefing_analysis"].read())
+
+
+def upsert_competitor_analyses(replies: DataFrame, warehouse: Warehouse) -> None:
+    """Insert or replace days and brands in ``competitor_analysis``, unless a later reply is already stored."""
+    warehouse["competitor_analysis"].upsert(analyses.competitor_analyses(replies), newer_by="reply_id")
+
+
+def run_daily(sources: DailySources, warehouse: Warehouse, day: date | None = None, tz: str = SHOP_TIME_ZONE) -> list[str]:
+    """Store the stats, campaigns, competitor lists and analyses of one report day, or of all.
+
+    The tables are written independently. One whose input is missing is left as it is, except that
+    missing orders give zero shop figures. Returns the tables that were written.
+    """
+
+    def of_day(rows: DataFrame) -> DataFrame:
+        return rows if day is None else rows.where(F.col("report_date") == day)
+
+    for name in sources.missing():
+        log.warning("%s is missing; going on without it", name)
+    runs = of_day(sources.daily_runs)
+    orders = empty_table(warehouse.spark, "shop_orders") if sources.shop_orders is None else sources.shop_orders
+
+    steps = {"daily_stats": lambda: upsert_daily_stats(daily.daily_stats(runs, daily.day_orders(orders, tz, day)), warehouse)}
+    if sources.ad_campaign_rows is not None:
+        steps["campaigns"] = lambda: replace_campaign_days(sources.ad_campaign_rows, runs, warehouse)
+    if sources.competitor_listings is not None:
+        steps["competitor_products"] = lambda: replace_competitor_days(sources.competitor_listings, runs, warehouse)
+    if sources.model_replies is not None:
+        steps["briefing_analysis"] = lambda: upsert_briefing_analyses(of_day(sources.model_replies), warehouse)
+        steps["competitor_analysis"] = lambda: upsert_competitor_analyses(of_day(sources.model_replies), warehouse)
+    return list(run_steps(warehouse.spark, steps))
+
+
+def backfill_daily_stats(orders: DataFrame, warehouse: Warehouse, tz: str = SHOP_TIME_ZONE) -> int:
+    """Add the days that ``daily_stats`` skips, with shop figures only and no ``run_id``; returns how many."""
+    table = warehouse["daily_stats"]
+    days = checkpoint(daily.missing_days(table.read()))
+    added = days.count()
+    if added:
+        without_run = empty_table(warehouse.spark, "daily_runs").unionByName(days, allowMissingColumns=True)
+        table.upsert(daily.daily_stats(without_run, daily.day_orders(orders, tz)))
+    log.info("%d missed days filled in", added)
+    return added

@@ -1,0 +1,55 @@
+"""Loading landed API responses into typed tables, with the broken ones set aside."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storetally.jobs.steps import run_steps
+from storetally.operators.customers import CONTACTS
+from storetally.operators.fulfilment import flatten_order_items
+from storetally.sources import feeds, pages, schemas
+from storetally.storage.scratch import cached
+from storetally.storage.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class Ingest:
+    """A feed, the table that it fills, and how its decoded pages become that table's rows."""
+
+    feed: pages.Feed
+    table: str
+    rows: Callable[[DataFrame], DataFrame]
+
+
+def _flat_shop_orders(decoded: DataFrame) -> DataFrame:
+    contacts = (F.col(f"orderer.{field}").alias(name) for name, field in CONTACTS.items())
+    return feeds.scan_shop_orders(decoded).select(*feeds.ARRIVAL, "order_no", "order_time", "payment.*", *contacts)
+
+
+def _order_lines(decoded: DataFrame) -> DataFrame:
+    return flatten_order_items(feeds.scan_oms_orders(decoded), keep=feeds.ARRIVAL)
+
+
+INGESTS = {
+    "shop": Ingest(pages.SHOP, "landed_shop_orders", _flat_shop_orders),
+    "oms": Ingest(pages.OMS.with_fields(schemas.OMS_ORDER_AND_ITEMS), "landed_order_lines", _order_lines),
+    "ads": Ingest(pages.ADS, "landed_ad_insights", feeds.scan_ad_insights),
+    "listing": Ingest(pages.LISTING, "landed_listings", feeds.scan_catalog),
+}
+
+
+def ingest_pages(responses: DataFrame, feed: str, warehouse: Warehouse) -> DataFrame:
+    """Rebuild a feed's table and its ``quarantined_<feed>_pages`` from all its responses; returns the table."""
+    ingest = INGESTS[feed]
+    table, quarantine = warehouse[ingest.table], warehouse[f"quarantined_{feed}_pages"]
+    with cached(pages.decode_pages(responses, ingest.feed)) as decoded:
+        run_steps(
+            warehouse.spark,
+            {
+                "rows": lambda: table.replace(ingest.rows(decoded)),
+                "quarantine": lambda: quarantine.replace(pages.quarantined_pages(decoded)),
+            },
+        )
+    return table.read()

@@ -1,0 +1,60 @@
+"""Files for the order desk and the warehouse floor."""
+
+import logging
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storetally.operators import fulfilment
+from storetally.storage import exports
+from storetally.storage.scratch import checkpoint
+
+log = logging.getLogger(__name__)
+
+EXPORTED_LINE = [
+    "order_no",
+    "line_no",
+    "order_date",
+    "orderer",
+    "receiver",
+    "phone",
+    "address",
+    "channel",
+    "product",
+    "option_name",
+    "qty",
+    "price",
+    "status",
+]
+
+
+@dataclass(frozen=True)
+class LineExport:
+    """Where order lines were written, how many of how many orders, and the lines themselves."""
+
+    folder: str
+    orders: int
+    lines: int
+    rows: DataFrame
+
+
+def _report(folder: str, rows: DataFrame) -> LineExport:
+    orders, lines = fulfilment.backlog_counts(rows).first()
+    log.info("%d lines of %d orders written to %s", lines, orders, folder)
+    return LineExport(folder, orders, lines, rows)
+
+
+def export_order_lines(orders: DataFrame, output: str, first: date, last: date, tab: str | None = None) -> LineExport:
+    """Export the lines of the orders placed from one day to another, optionally of one status tab, as JSON."""
+    lines = fulfilment.order_lines(orders, [tab] if tab else None, first, last)
+    rows = lines.withColumn("order_date", F.col("order_date").cast("date")).select(*EXPORTED_LINE)
+    folder = exports.write_json(rows, output)
+    return _report(folder, exports.read_json(orders.sparkSession, output, rows.schema))
+
+
+def export_picking_list(orders: DataFrame, output: str, first: date | None = None, last: date | None = None) -> LineExport:
+    """Export the lines awaiting shipment as CSV, with the lines of an order next to each other."""
+    lines = checkpoint(fulfilment.shipping_backlog(orders, first, last))
+    return _report(exports.write_csv(lines.orderBy("order_no", "line_no").drop("line_no"), output), lines)

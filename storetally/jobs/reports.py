@@ -1,0 +1,71 @@
+"""Daily report files and language-model commentary."""
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storetally.operators.commentary import LanguageModel, ask_model, commentary_prompts
+from storetally.operators.competitors import competitor_comparison
+from storetally.operators.documents import report_documents
+from storetally.operators.ranking import number_rows
+from storetally.operators.reports import analysis_context
+from storetally.shop import Shop
+from storetally.storage import exports
+from storetally.storage.scratch import materialize
+from storetally.storage.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class CommentaryResult:
+    """How many prompts the model answered in this run, and how many are left for the next."""
+
+    answered: int
+    failed: int
+
+
+def write_reports(shop: Shop, output: str) -> DataFrame:
+    """Write every day's HTML report; returns the documents with their file names."""
+    documents = materialize(
+        report_documents(shop.daily_stats, shop.campaigns, shop.briefings, shop.competitor_lists, shop.competitor_analyses)
+    )
+    log.info("reports written to %s", exports.write_documents(documents, output))
+    return documents
+
+
+def export_analysis_context(shop: Shop, output: str) -> DataFrame:
+    """Export the record that a model gets for each day as JSON lines; returns the export."""
+    context = analysis_context(shop.daily_stats, shop.campaigns)
+    log.info("analysis context written to %s", exports.write_json(context, output))
+    return exports.read_json(shop.spark, output, context.schema)
+
+
+def daily_prompts(shop: Shop) -> DataFrame:
+    """The briefing and competitor prompts of every day."""
+    stats = materialize(shop.daily_stats)
+    return commentary_prompts(analysis_context(stats, shop.campaigns), competitor_comparison(shop.competitor_lists, stats))
+
+
+def write_commentary(prompts: DataFrame, model: LanguageModel, warehouse: Warehouse) -> CommentaryResult:
+    """Ask the model the prompts that have no reply in ``model_replies`` yet, and store its replies there.
+
+    A prompt whose calls all fail is listed in ``model_errors`` and asked again by the next run.
+    """
+    table, last_id = warehouse["model_replies"], 0
+    if table.exists():
+        stored = table.read()
+        prompts = prompts.join(stored, table.keys, "left_anti")
+        last_id = stored.agg(F.max("reply_id")).first()[0] or 0
+
+    results = materialize(ask_model(prompts, model))
+    answered = F.col("answer").isNotNull()
+    replies = number_rows(results.where(answered), table.keys, "number")
+    table.upsert(replies.select((F.col("number") + last_id).alias("reply_id"), *table.keys, F.col("answer").alias("reply")))
+    warehouse["model_errors"].replace(results.where(~answered).drop("answer"))
+
+    result = CommentaryResult(*results.agg(F.count_if(answered), F.count_if(~answered)).first())
+    log.info("%s", result)
+    return result

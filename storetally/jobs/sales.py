@@ -1,0 +1,68 @@
+"""Loading and refreshing the product sales table."""
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storetally.operators import sales_lines
+from storetally.sources.exports import NoExports, decode_workbooks
+from storetally.storage.scratch import cached, materialize
+from storetally.storage.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class LoadResult:
+    """The data rows of all exports, those with a date and product, the repeats among them, and the rest."""
+
+    merged: int
+    valid: int
+    duplicates: int
+    stored: int
+
+
+def read_product_sales(warehouse: Warehouse) -> DataFrame:
+    """The stored sales lines, without the columns that only refreshes use."""
+    return warehouse["product_sales"].read().select(*sales_lines.SALES_COLUMNS)
+
+
+def overwrite_product_sales(lines: DataFrame, warehouse: Warehouse) -> None:
+    """Make these order lines the whole ``product_sales`` table."""
+    warehouse["product_sales"].replace(sales_lines.as_product_sales(lines))
+
+
+def load_exports(rows: DataFrame, warehouse: Warehouse) -> LoadResult:
+    """Replace ``product_sales`` with the cleaned lines of spreadsheet exports. Raises ``NoExports`` without any."""
+    if rows.isEmpty():
+        raise NoExports("there is no export to load")
+    with cached(sales_lines.typed_export_lines(rows, sales_lines.file_layouts(rows))) as lines:
+        overwrite_product_sales(sales_lines.dedup_sales_lines(lines), warehouse)
+        merged, valid = lines.agg(F.count("*"), F.count_if(sales_lines.is_valid_line())).first()
+    stored = read_product_sales(warehouse).count()
+    result = LoadResult(merged, valid, valid - stored, stored)
+    log.info("%s", result)
+    return result
+
+
+def load_workbooks(workbooks: DataFrame, warehouse: Warehouse) -> LoadResult:
+    """Like :func:`load_exports` for undecoded .xlsx files; raises ``NoExports`` if none is readable.
+
+    ``workbook_report`` gets each file's layout and data rows, or the problem for which it was skipped.
+    """
+    decoded = materialize(decode_workbooks(workbooks))
+    rows = decoded.where(F.col("problem").isNull())
+    files = decoded.groupBy("file_id", "file_name", "problem").agg((F.count("*") - 1).alias("data_rows"))
+    warehouse["workbook_report"].replace(files.join(sales_lines.file_layouts(rows).drop("header_row"), "file_id", "left"))
+    return load_exports(rows, warehouse)
+
+
+def refresh_sales(extracts: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the extracted days in ``product_sales``. Only the folders of those days are rewritten."""
+    table = warehouse["product_sales"]
+    with cached(sales_lines.oms_lines_to_sales(extracts)) as lines:
+        if not table.exists():
+            table.replace(lines.limit(0))
+        table.revise(lines, lambda stored: sales_lines.apply_extracts(stored, lines))

@@ -1,0 +1,17 @@
+"""Running a job's independent writes side by side."""
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_steps(spark: SparkSession, steps: Mapping[str, Callable[[], object]]) -> dict[str, object]:
+    """Run every step to its end, even if others fail, and give their results or raise all failures together."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+    failures = {name: step.exception() for name, step in running.items() if step.exception()}
+    if failures:
+        raise ExceptionGroup(f"these steps failed: {', '.join(failures)}", list(failures.values()))
+    return {name: step.result() for name, step in running.items()}

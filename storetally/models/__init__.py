@@ -1,0 +1 @@
+"""Models that are fitted on the cluster, as alternatives to the shop's hand-set rules."""

@@ -1,0 +1,26 @@
+"""How a campaign's attributed revenue responds to its daily spend."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MIN_DAYS = 7
+
+
+def campaign_response(campaigns: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
+    """Fit a least-squares line per campaign; its slope, ``marginal_roas``, is the return on an extra won.
+
+    All lines are fitted in one aggregate. A campaign needs ``min_days`` days and some variation in spend.
+    """
+    days = campaigns.groupBy("campaign_name", "report_date").agg(
+        F.sum("spend").alias("x"), F.sum("purchase_value").alias("y")
+    )
+    responds = F.min("y") < F.max("y")
+    fits = days.groupBy("campaign_name").agg(
+        F.count("*").alias("days"),
+        F.avg("x").alias("mean_spend"),
+        F.avg("y").alias("mean_value"),
+        F.when(responds, F.regr_slope("y", "x")).otherwise(0.0).alias("marginal_roas"),
+        F.when(responds, F.regr_r2("y", "x")).alias("r_squared"),
+        (F.min("x") < F.max("x")).alias("varies"),
+    )
+    return fits.where((F.col("days") >= min_days) & F.col("varies")).drop("varies")

@@ -1,0 +1,68 @@
+"""Next month's units per product, by exponential smoothing."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.dates import year_month
+from storetally.functions.numbers import or_zero
+from storetally.storage.scratch import checkpoint
+
+HISTORY_MONTHS = 12
+# The weights tried for the latest month. A weight of 1 simply repeats that month's daily rate.
+SMOOTHING_WEIGHTS = [step / 10 for step in range(1, 11)]
+
+
+def _days_in(month: Column) -> Column:
+    return F.dayofmonth(F.last_day(month))
+
+
+def monthly_histories(sales: DataFrame) -> DataFrame:
+    """For each product sold in the year before the latest month, its daily ``rates`` in those months."""
+    month = F.trunc("order_date", "month")
+    monthly = sales.groupBy("product", month.alias("month")).agg(F.sum("qty").alias("qty"))
+    monthly = monthly.withColumn("target", sales.agg(F.max(month)).scalar())
+    monthly = monthly.withColumn("back", F.months_between("target", "month").cast("int"))
+
+    def in_month(value: Column, back: int) -> Column:
+        return or_zero(F.sum(F.when(F.col("back") == back, value)))
+
+    qty = F.col("qty")
+    rate = qty / _days_in(F.col("month"))
+    histories = (
+        monthly.where(F.col("back") <= HISTORY_MONTHS)
+        .groupBy("product", "target")
+        .agg(
+            F.array(*(in_month(rate, back) for back in range(HISTORY_MONTHS, 0, -1))).alias("rates"),
+            in_month(qty, 1).alias("previous_qty"),
+            in_month(qty, 0).alias("actual_qty"),
+            F.max("back").alias("oldest"),
+        )
+    )
+    return histories.where(F.col("oldest") > 0).drop("oldest")
+
+
+def _smooth(weight: Column) -> Column:
+    """Run through ``rates``, giving the final ``level`` and the summed absolute one-step ``error``."""
+
+    def step(state: Column, rate: Column) -> Column:
+        miss = rate - state["level"]
+        return F.struct((state["level"] + weight * miss).alias("level"), (state["error"] + F.abs(miss)).alias("error"))
+
+    start = F.struct(F.get("rates", 0).alias("level"), F.lit(0.0).alias("error"))
+    return F.aggregate(F.slice("rates", 2, HISTORY_MONTHS), start, step)
+
+
+def forecast_demand(sales: DataFrame) -> DataFrame:
+    """Forecast the latest month from the ones before it, beside what was really sold.
+
+    One smoothing weight is fitted for the whole range: the one with the least absolute error over
+    all products' earlier months. The latest month's own lines play no part.
+    """
+    histories = checkpoint(monthly_histories(sales))
+    trials = histories.withColumn("weight", F.explode(F.lit(SMOOTHING_WEIGHTS)))
+    errors = trials.groupBy("weight").agg(F.round(F.sum(_smooth(F.col("weight"))["error"]), 6).alias("error"))
+    fitted = histories.withColumn("weight", errors.agg(F.min_by("weight", F.struct("error", -F.col("weight")))).scalar())
+    forecast = F.greatest(_smooth(F.col("weight"))["level"], F.lit(0.0)) * _days_in(F.col("target"))
+    return fitted.select(
+        "product", year_month("target").alias("target_month"), "previous_qty", "actual_qty", forecast.alias("forecast_qty")
+    )

@@ -1,0 +1,54 @@
+"""A text classifier that suggests intents for the questions that the keywords miss."""
+
+from datetime import datetime
+
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.chat import FREE_FORM
+from storetally.operators.joins import join_lookup
+from storetally.storage.scratch import materialize
+
+GRAM_LENGTHS = (2, 3)
+# Grams are hashed, so the model's size does not depend on the amount of text.
+FEATURES = 2**15
+
+
+def _with_features(texts: DataFrame) -> DataFrame:
+    """Character grams suit Korean, where particles attach to words and spacing varies."""
+    padded = F.concat(F.lit(" "), F.lower("utterance"), F.lit(" "))
+    grams = F.concat(*(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in GRAM_LENGTHS))
+    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
+    return hashing.transform(texts.withColumn("grams", grams))
+
+
+def suggest_intents(questions: DataFrame, train_before: datetime) -> DataFrame:
+    """Predict every question's intent with naive Bayes, learned from the keyword labels of earlier ones.
+
+    Later labelled questions form the ``test`` split. Each distinct text is learned from and scored
+    once, weighted by how often it was asked.
+    """
+    split = F.when(F.col("intent") == FREE_FORM, "unlabelled").when(F.col("received_at") < train_before, "train")
+    asked = materialize(
+        questions.where(F.col("utterance") != "").select(
+            "message_id", split.otherwise("test").alias("split"), F.col("intent").alias("keyword_intent"), "utterance"
+        )
+    )
+    training = asked.where(F.col("split") == "train")
+    intents = sorted(intent for (intent,) in training.select("keyword_intent").distinct().collect())
+    if not intents:
+        unknown = {"predicted_intent": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        return asked.drop("utterance").withColumns(unknown)
+
+    label = (F.array_position(F.lit(intents), F.col("keyword_intent")) - 1).cast("double").alias("label")
+    model = NaiveBayes(smoothing=0.1, weightCol="count").fit(_with_features(training.groupBy("utterance", label).count()))
+
+    predictions = model.transform(_with_features(asked.select("utterance").distinct())).select(
+        "utterance",
+        F.get(F.lit(intents), F.col("prediction").cast("int")).alias("predicted_intent"),
+        F.array_max(vector_to_array("probability")).alias("confidence"),
+    )
+    return join_lookup(asked, materialize(predictions), ["utterance"], "message_id").drop("utterance")

@@ -1,0 +1,69 @@
+"""The chance that a customer buys again soon."""
+
+from datetime import date, timedelta
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.storage.scratch import materialize
+
+HORIZON_DAYS = 90
+RECENT_DAYS = 90
+
+
+def customer_histories(bought: DataFrame, cutoffs: list[date], horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Each customer as known at each ``cutoff``, and whether they ``bought_again`` within the horizon."""
+    days = bought.withColumn("cutoff", F.explode(F.lit(cutoffs))).withColumn("age", F.datediff("cutoff", "order_date"))
+    age = F.col("age")
+    past = age >= 0
+    histories = (
+        days.where(age >= -horizon_days)
+        .groupBy("cutoff", "cust_key")
+        .agg(
+            F.count_if(past).alias("order_count"),
+            F.sum(F.when(past, F.col("amount"))).alias("total_amount"),
+            F.min(F.when(past, age)).alias("days_since_last"),
+            F.max(age).alias("days_since_first"),
+            F.count_if(past & (age < RECENT_DAYS)).alias("recent_orders"),
+            F.bool_or(~past).alias("bought_again"),
+        )
+    )
+    return histories.where(F.col("order_count") > 0)
+
+
+def _features() -> list[Column]:
+    """Recency, frequency, spend and tenure. Logarithms keep one giant account from steering the fit."""
+    logged = ("days_since_last", "order_count", "total_amount", "days_since_first", "recent_orders")
+    return [F.col("days_since_last") / 365, *(F.log1p(name) for name in logged)]
+
+
+def fit_repeat_model(histories: DataFrame) -> Column:
+    """Fit a logistic regression and return its probability as an expression over history rows.
+
+    Without examples of both outcomes the probability is the observed rate, or one half if there is none.
+    """
+    label = F.col("bought_again").cast("double")
+    rate = histories.agg(F.avg(label)).first()[0]
+    if rate in (None, 0.0, 1.0):
+        return F.lit(0.5 if rate is None else rate)
+
+    features = {f"x{number}": feature for number, feature in enumerate(_features())}
+    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(
+        histories.withColumns({**features, "label": label})
+    )
+    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
+    terms = (feature * float(weight) for feature, weight in zip(features.values(), model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
+def score_repeat_buyers(bought: DataFrame, train_at: date, score_at: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Learn from the customers at one date and give each customer's ``probability`` at a later one."""
+    if train_at + timedelta(days=horizon_days) > score_at:
+        raise ValueError("the training outcomes must be known by the scoring date")
+    histories = materialize(customer_histories(bought, [train_at, score_at], horizon_days))
+    probability = fit_repeat_model(histories.where(F.col("cutoff") == train_at))
+    return histories.where(F.col("cutoff") == score_at).select(
+        "cust_key", "order_count", "total_amount", "days_since_last", "bought_again", probability.alias("probability")
+    )

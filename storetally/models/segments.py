@@ -1,0 +1,31 @@
+"""Customer segments learned from spend, purchase count and recency."""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storetally.storage.scratch import materialize
+
+
+def cluster_customers(customers: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
+    """Give every customer with a dated order a k-means ``cluster``.
+
+    A customer is the standardised point (log spend, log orders, days before the shop's latest order).
+    """
+    dated = materialize(customers.select("cust_key", "total_amount", "order_count", "last_order").dropna())
+    axes = {"spend": F.log("total_amount"), "orders": F.log("order_count"), "recency": -F.unix_date("last_order")}
+    scale = dated.agg(
+        F.max("last_order").alias("latest"),
+        *(F.array(F.avg(axis), F.stddev_pop(axis)).alias(name) for name, axis in axes.items()),
+    ).first()
+
+    shown = dated.withColumn("recency_days", F.datediff(F.lit(scale.latest).cast("date"), "last_order"))
+    columns = ["cust_key", "total_amount", "order_count", "recency_days"]
+    if scale.latest is None:
+        return shown.select(*columns, F.lit(0).alias("cluster"))
+
+    standardised = {name: (axis - scale[name][0]) / (scale[name][1] or 1.0) for name, axis in axes.items()}
+    points = VectorAssembler(inputCols=list(axes), outputCol="features").transform(shown.withColumns(standardised))
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
+    return model.transform(points).select(*columns, "cluster")

@@ -1,0 +1,119 @@
+"""Advertising results for the whole account and for each campaign."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.ads import ad_cpa, ad_roas, insight_figures, roas_band
+from storetally.functions.dates import report_week_start
+from storetally.functions.numbers import fixed_decimals, grouped, ungrouped
+from storetally.functions.text import or_blank, render
+from storetally.operators.common import first_per_key, on_day
+from storetally.operators.ranking import number_rows, top_per_group
+from storetally.operators.runs import fetched_by
+
+CAMPAIGN_COLUMNS = [
+    "seq",
+    "report_date",
+    "campaign_name",
+    "spend",
+    "roas",
+    "purchases",
+    "cpa",
+    "clicks",
+    "impressions",
+    "ctr",
+]
+NO_VALUE = "—"
+
+
+def with_returns(figures: DataFrame) -> DataFrame:
+    """Add ``roas`` and ``cpa`` to rows with spend, purchases and purchase value."""
+    spend = F.col("spend")
+    return figures.withColumns({"roas": ad_roas(F.col("purchase_value"), spend), "cpa": ad_cpa(spend, F.col("purchases"))})
+
+
+def account_metrics(runs: DataFrame) -> DataFrame:
+    """Each run's account-level figures. After a failed fetch they are 0 and ``has_ads`` is false."""
+    has_ads = (F.array_size("ad_account") > 0).eqNullSafe(True).alias("has_ads")
+    return with_returns(
+        runs.select("run_id", "report_date", "started_at", has_ads, *insight_figures(F.get("ad_account", 0)))
+    )
+
+
+def campaign_figures(campaign_rows: DataFrame, day_key: str = "run_id") -> DataFrame:
+    """The typed figures and returns of every campaign row with spend."""
+    name = or_blank("campaign_name").alias("campaign_name")
+    figures = campaign_rows.select("seq", day_key, name, *insight_figures(F.struct(*campaign_rows.columns)))
+    return with_returns(figures.where(F.col("spend") > 0))
+
+
+def campaign_metrics(campaign_rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The :func:`campaign_figures` of each report day, from the run that counts for it."""
+    return campaign_figures(fetched_by(campaign_rows, runs, "seq"), "report_date")
+
+
+def landed_ad_days(insights: DataFrame) -> DataFrame:
+    """Landed ad records as each day's latest crawl left them, with their returns.
+
+    A day has at most one row of ``level`` account, the first that the crawl lists, and one row of
+    level campaign for each campaign record with spend.
+    """
+    level = F.when(F.col("campaign_name").isNull(), "account").otherwise("campaign")
+    dated = insights.withColumnRenamed("ad_date", "report_date").withColumn("level", level)
+    # Two rows per calendar day, so safe to broadcast.
+    crawls = dated.groupBy("report_date", "level").agg(F.max("crawl_id").alias("crawl_id"))
+    latest = dated.join(F.broadcast(crawls), ["report_date", "level", "crawl_id"], "left_semi")
+    accounts = first_per_key(latest.where("level = 'account'"), ["report_date"], F.struct("page_no", "position"))
+    return with_returns(latest.where("level = 'campaign' AND spend > 0").unionByName(accounts))
+
+
+def by_spend() -> list[Column]:
+    """The order of every campaign table: highest spend first, ties in arrival order."""
+    return [F.desc("spend"), F.asc("seq")]
+
+
+def top_campaigns(campaigns: DataFrame, limit: int = 5, day_key: str = "report_date") -> DataFrame:
+    """Each day's campaigns with the highest spend, ranked and rated."""
+    shown = campaigns.select(day_key, "seq", "campaign_name", "spend", "purchases", "roas")
+    best = top_per_group(shown, [day_key], by_spend(), limit)
+    return best.drop("seq").withColumn("roas_band", roas_band(F.col("roas")))
+
+
+def format_metrics(campaigns: DataFrame) -> DataFrame:
+    """Add spend, purchases, cost per purchase and click-through rate as report text."""
+    has_purchases = F.col("purchases") > 0
+    return campaigns.withColumns(
+        {
+            "spend_text": render("₩{n}", n=grouped("spend")),
+            "purchases_text": F.when(has_purchases, render("{n}건", n=ungrouped("purchases"))).otherwise(NO_VALUE),
+            "cpa_text": F.when(has_purchases, render("₩{n}", n=grouped("cpa"))).otherwise(NO_VALUE),
+            "ctr_text": render("{n}%", n=fixed_decimals("ctr", 2)),
+        }
+    )
+
+
+def latest_campaigns(campaigns: DataFrame, day: date | None = None) -> DataFrame:
+    """The ranked and formatted campaign table of a day, by default the latest that has one."""
+    rows = on_day(campaigns.select(*CAMPAIGN_COLUMNS), "report_date", day)
+    return format_metrics(number_rows(rows, by_spend()))
+
+
+def campaign_funnel(campaigns: DataFrame) -> DataFrame:
+    """Each campaign's lifetime totals from impressions to purchases, with its returns and rating."""
+    summed = ("spend", "impressions", "clicks", "add_to_cart", "checkouts", "purchases", "purchase_value")
+    totals = campaigns.groupBy("campaign_name").agg(
+        F.count_distinct("report_date").alias("days"), *(F.sum(name).alias(name) for name in summed)
+    )
+    return with_returns(totals).withColumn("roas_band", roas_band(F.col("roas")))
+
+
+def weekly_ad_trend(ad_days: DataFrame) -> DataFrame:
+    """For each report day, the days of its week so far that have ad figures."""
+    week_start = report_week_start(F.col("report_date"))
+    weeks = ad_days.select(
+        "report_date", F.explode(F.sequence(week_start, "report_date")).alias("ad_date"), week_start.alias("week_start")
+    )
+    figures = ad_days.where("has_ads").select(F.col("report_date").alias("ad_date"), "spend", "purchases", "roas")
+    return weeks.join(figures, "ad_date").select(*weeks.columns, "spend", "purchases", "roas")

@@ -1,0 +1,130 @@
+"""Turning a language model's stored replies into analyses."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.arrays import let, or_empty
+from storetally.functions.json_text import decode_list, encode_list, is_empty_object, is_object, parse_object
+from storetally.functions.replies import repair_json, unfence
+from storetally.functions.text import or_blank
+from storetally.operators.common import latest_per_key, on_day, with_computed
+
+BRIEFING, COMPETITOR = "briefing", "competitor"
+
+# The lists of a briefing and the types of their entries.
+BRIEFING_LISTS = {
+    "weekly_trends": "struct<rank: int, title: string, description: string>",
+    "action_items": "struct<priority: int, action: string, reason: string>",
+    "optimization_suggestions": "string",
+}
+BRIEFING_FIELDS = ", ".join(
+    ["overall_assessment: string", *(f"{name}: array<{entry}>" for name, entry in BRIEFING_LISTS.items())]
+)
+
+# The texts of a competitor analysis and what each says when the reply is unusable.
+COMPETITOR_FALLBACK = {"highlight": "분석 데이터 부족", "strength": "분석 실패", "gap": "", "immediate_action": ""}
+COMPETITOR_FIELDS = ", ".join(
+    [*(f"{name}: string" for name in COMPETITOR_FALLBACK), "benchmark_products: array<struct<name: string, reason: string>>"]
+)
+
+
+def recover_replies(replies: DataFrame) -> DataFrame:
+    """Each reply's JSON ``document`` and its ``status``: ok, repaired or failed. Only briefings are repaired."""
+    text = F.col("text")
+
+    def accepted(status: str, document: Column) -> Column:
+        return F.when(is_object(document), F.struct(F.lit(status).alias("status"), document.alias("document")))
+
+    repaired = F.when(F.col("kind") == BRIEFING, let(repair_json(text), lambda mended: accepted("repaired", mended)))
+    texts = with_computed(replies, "text", unfence("reply"))
+    return with_computed(texts, "found", F.coalesce(accepted("ok", text), repaired)).select(
+        "reply_id", "kind", F.coalesce("found.status", F.lit("failed")).alias("status"), "found.document"
+    )
+
+
+def _entries(items: str, *fields: str) -> Column:
+    """A list of the document, empty if absent, in which a null entry becomes one with null fields."""
+    entries = or_empty(f"document.{items}")
+    return F.transform(entries, lambda entry: F.struct(*(entry[name].alias(name) for name in fields))).alias(items)
+
+
+def briefing_analyses(replies: DataFrame) -> DataFrame:
+    """One analysis per day from its latest briefing reply, which gives an empty one if it is unusable."""
+    briefings = replies.where(F.col("kind") == BRIEFING).select("report_date", "reply_id", "reply")
+    texts = with_computed(latest_per_key(briefings, ["report_date"], "reply_id"), "text", unfence("reply"))
+
+    def parse(text: Column) -> Column:
+        return parse_object(text, BRIEFING_FIELDS)
+
+    document = F.coalesce(parse(F.col("text")), let(repair_json(F.col("text")), parse))
+    return with_computed(texts, "document", document).select(
+        "report_date",
+        "reply_id",
+        or_blank("document.overall_assessment").alias("overall_assessment"),
+        _entries("weekly_trends", "rank", "title", "description"),
+        _entries("action_items", "priority", "action", "reason"),
+        or_empty("document.optimization_suggestions").alias("optimization_suggestions"),
+    )
+
+
+def competitor_analyses(replies: DataFrame) -> DataFrame:
+    """One analysis per day and brand from its latest reply other than ``{}``; an unusable one gives the fallback."""
+    texts = with_computed(replies.where(F.col("kind") == COMPETITOR), "text", unfence("reply"))
+    texts = texts.where(~is_empty_object(F.col("text"))).select(
+        "report_date", or_blank("brand").alias("brand"), "reply_id", "text"
+    )
+    latest = latest_per_key(texts, ["report_date", "brand"], "reply_id")
+    unusable = F.col("document").isNull()
+    return with_computed(latest, "document", parse_object(F.col("text"), COMPETITOR_FIELDS)).select(
+        "report_date",
+        "brand",
+        "reply_id",
+        *(
+            F.when(unusable, fallback).otherwise(or_blank(f"document.{name}")).alias(name)
+            for name, fallback in COMPETITOR_FALLBACK.items()
+        ),
+        _entries("benchmark_products", "name", "reason"),
+    )
+
+
+def encode_lists(briefings: DataFrame) -> DataFrame:
+    """Briefings with their lists as JSON text, the form in which they are stored."""
+    return briefings.withColumns({name: encode_list(name) for name in BRIEFING_LISTS})
+
+
+def decode_lists(stored: DataFrame) -> DataFrame:
+    """Undo :func:`encode_lists`; malformed text gives an empty list."""
+    return stored.withColumns({name: decode_list(F.col(name), entry) for name, entry in BRIEFING_LISTS.items()})
+
+
+def latest_analysis(briefings: DataFrame, day: date | None = None) -> DataFrame:
+    """The briefing of a day, by default the latest; no row if there is none."""
+    return briefings.orderBy(F.desc("report_date")).limit(1) if day is None else on_day(briefings, "report_date", day)
+
+
+def analysis_items(briefings: DataFrame, competitors: DataFrame) -> DataFrame:
+    """One row per trend, action, suggestion and benchmark product, with its ``position`` in its list."""
+
+    def items(column: str, item_type: str, number: str | None, title: str | None, detail: str | None) -> Column:
+        def item(entry: Column, at: Column) -> Column:
+            return F.struct(
+                F.lit(item_type).alias("item_type"),
+                (at + 1).alias("position"),
+                (entry[number] if number else at + 1).alias("item_no"),
+                or_blank(entry[title] if title else entry).alias("title"),
+                (or_blank(entry[detail]) if detail else F.lit("")).alias("detail"),
+            )
+
+        return F.transform(column, item)
+
+    of_briefing = F.concat(
+        items("weekly_trends", "trend", "rank", "title", "description"),
+        items("action_items", "action", "priority", "action", "reason"),
+        items("optimization_suggestions", "suggestion", None, None, None),
+    )
+    of_competitor = items("benchmark_products", "benchmark", None, "name", "reason")
+    return briefings.select("report_date", F.lit("").alias("brand"), F.inline(of_briefing)).unionByName(
+        competitors.select("report_date", "brand", F.inline(of_competitor))
+    )

@@ -1,0 +1,89 @@
+"""The figures that answer routed chat questions.
+
+Questions far outnumber the distinct answers, so answers are computed once per run or period and
+then looked up.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.ads import roas_band
+from storetally.functions.dates import SHOP_TIME_ZONE, is_stale, local_date
+from storetally.functions.numbers import or_zero
+from storetally.functions.text import contains_any, truncate_text
+from storetally.operators.chat import ANSWER, tag_message_periods
+from storetally.operators.daily import SHOP_FIGURES
+from storetally.operators.products import ALL, PERIOD, period_best_sellers
+from storetally.operators.runs import with_current_run
+
+DIRECT, NEEDS_MODEL, NO_DATA = "direct", "needs_model", "no_data"
+PRODUCTS_PER_ANSWER = 10
+PRODUCT_NAME_LENGTH = 55
+
+# Words that ask for the latest shop figures, for the return on ad spend, and about campaigns.
+LATEST_FIGURE_WORDS = ("어제", "오늘", "최근", "매출", "주문")
+ROAS_WORDS = ("ROAS", "roas")
+CAMPAIGN_WORD = "캠페인"
+
+
+def questions_about(routed: DataFrame, *intents: str) -> DataFrame:
+    """The questions of allowed users that have one of the intents."""
+    return routed.where((F.col("route") == ANSWER) & F.col("intent").isin(*intents))
+
+
+def asks_for_latest_figures() -> Column:
+    """Whether a shop or ad question is one that the latest day's figures answer as they stand."""
+    text, intent = F.col("utterance"), F.col("intent")
+    return ((intent == "shop") & contains_any(text, LATEST_FIGURE_WORDS)) | (
+        (intent == "ads") & contains_any(text, ROAS_WORDS) & ~text.contains(CAMPAIGN_WORD)
+    )
+
+
+def answer_metric_questions(routed: DataFrame, runs: DataFrame, run_stats: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+    """Answer shop and ad questions from the run that was current when each was asked.
+
+    ``run_stats`` comes from :func:`~.daily.stats_at_start`. A question that plain figures do not answer
+    has the ``outcome`` needs_model, and one asked before any run has no_data.
+    """
+    questions = questions_about(routed, "shop", "ads").select(
+        "message_id", "received_at", "intent", asks_for_latest_figures().alias("plain")
+    )
+    answered = with_current_run(questions, runs, "received_at").join(run_stats, "run_id", "left")
+
+    for_shop = F.col("plain") & (F.col("intent") == "shop") & (F.col("shop_revenue") > 0)
+    for_ads = F.col("plain") & (F.col("intent") == "ads") & F.col("run_id").isNotNull()
+    outcome = F.when(F.col("run_id").isNull(), NO_DATA).when(for_shop | for_ads, DIRECT).otherwise(NEEDS_MODEL)
+    age = F.datediff(local_date("received_at", tz), "report_date")
+    return answered.select(
+        "message_id",
+        "intent",
+        outcome.alias("outcome"),
+        "report_date",
+        age.alias("age_days"),
+        F.when(age.isNotNull(), is_stale(age)).alias("stale"),
+        *(F.when(for_shop, F.col(name)).alias(name) for name in (*SHOP_FIGURES, "shop_roas")),
+        *(F.when(for_ads, F.col(name)).alias(name) for name in ("spend", "ad_roas", "ad_purchases", "ad_cpa")),
+        F.when(for_ads, roas_band(F.col("ad_roas"))).alias("roas_band"),
+    )
+
+
+def with_asked_period(questions: DataFrame) -> DataFrame:
+    """Add the asked ``year`` and ``season`` as keys of :func:`~.products.period_best_sellers`, with their label."""
+    tagged = tag_message_periods(questions)
+    return tagged.withColumns({name: F.coalesce(F.col(name).cast("string"), F.lit(ALL)) for name in PERIOD})
+
+
+def sales_year_span(sales: DataFrame) -> Column:
+    """A struct with the ``first_year`` and ``last_year`` of all sales, for use in any query."""
+    years = F.year(F.min("order_date")).alias("first_year"), F.year(F.max("order_date")).alias("last_year")
+    return sales.agg(F.struct(*years)).scalar()
+
+
+def answer_product_questions(routed: DataFrame, sales: DataFrame, limit: int = PRODUCTS_PER_ANSWER) -> DataFrame:
+    """The best sellers of the period that each product question names; rank 0 if it has no sales."""
+    questions = with_asked_period(questions_about(routed, "products")).withColumn("span", sales_year_span(sales))
+    # A fixed number of rows per calendar period, so safe to broadcast.
+    best = period_best_sellers(sales, limit).withColumn("short_name", truncate_text(F.col("product"), PRODUCT_NAME_LENGTH))
+    return questions.join(F.broadcast(best), PERIOD, "left").select(
+        "message_id", or_zero("rank").alias("rank"), "period_label", "short_name", "total_qty", "total_revenue", "span.*"
+    )

@@ -1,0 +1,99 @@
+"""Which products are ordered together, exactly and for orders of any size.
+
+Pairing up the products of an order takes quadratic work, so it is done only for orders up to a
+fixed size, where each line has a bounded number of partners. Bulk orders are never paired up.
+Instead, products that lie in exactly the same bulk orders form a *class*, shared orders are counted
+between classes, and only the first few names of a class can be anyone's best companions on that count alone.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storetally.operators.joins import join_lookup
+from storetally.operators.ranking import top_per_group
+from storetally.storage.scratch import materialize
+
+BULK_ABOVE = 256
+BULK_ORDER_SPLITS = 64
+
+
+def bought_together(sales: DataFrame, limit: int = 5, bulk_above: int = BULK_ABOVE) -> DataFrame:
+    """Each product's companions with the most shared orders, and their share of its orders.
+
+    ``bulk_above`` chooses how an order is counted and has no effect on the result.
+    """
+    named = sales.where((F.col("order_no") != "") & (F.col("product") != ""))
+    items = materialize(named.select("order_no", "product").distinct())
+    bulk = materialize(items.groupBy("order_no").count().where(F.col("count") > bulk_above).select("order_no"))
+
+    if bulk.isEmpty():
+        shared = _shared_orders(items)
+    else:
+        ordinary = _shared_orders(join_lookup(items, bulk, ["order_no"], "product", "left_anti"))
+        bulk_items = join_lookup(items, bulk, ["order_no"], "product", "left_semi")
+        shared = _add_bulk_orders(materialize(ordinary), materialize(bulk_items), limit)
+
+    best = top_per_group(shared, ["product"], [F.desc("shared_orders"), "companion"], limit)
+    orders = items.groupBy("product").agg(F.count("*").alias("product_orders"))
+    return best.join(orders, "product").withColumn("share", F.col("shared_orders") / F.col("product_orders"))
+
+
+def _shared_orders(items: DataFrame) -> DataFrame:
+    """Count each pair once, in name order, and mirror the counts afterwards. Orders must be of bounded size."""
+    baskets = items.groupBy("order_no").agg(F.sort_array(F.collect_list("product")).alias("basket"))
+    members = baskets.where(F.size("basket") > 1).select("basket", F.posexplode("basket").alias("earlier", "product"))
+    pairs = members.select("product", F.explode(F.slice("basket", 1, F.col("earlier"))).alias("companion"))
+    counts = pairs.groupBy("product", "companion").agg(F.count("*").alias("shared_orders"))
+    mirrored = F.struct(F.col("companion").alias("product"), F.col("product").alias("companion"))
+    return counts.select(F.inline(F.array(F.struct("product", "companion"), mirrored)), "shared_orders")
+
+
+def _classes(bulk_items: DataFrame) -> DataFrame:
+    """Each product's ``class``: a 128-bit digest of its set of bulk orders, built without collecting the set."""
+    digest = F.md5("order_no")
+    halves = (F.bit_xor(F.conv(F.substring(digest, start, 16), 16, -10).cast("bigint")) for start in (1, 17))
+    return bulk_items.groupBy("product").agg(F.concat_ws(":", F.count("*"), *map(F.hex, halves)).alias("class"))
+
+
+def _class_overlaps(bulk_items: DataFrame, representatives: DataFrame) -> DataFrame:
+    """The bulk orders that each ``class`` shares with each ``other`` one, an order being split over many tasks."""
+    held = join_lookup(bulk_items, representatives, ["product"], "order_no").select("order_no", "class")
+    left = held.withColumn("split", F.pmod(F.hash("class"), F.lit(BULK_ORDER_SPLITS))).repartition("order_no", "split")
+    right = held.select(
+        "order_no",
+        F.col("class").alias("other"),
+        F.explode(F.sequence(F.lit(0), F.lit(BULK_ORDER_SPLITS - 1))).alias("split"),
+    )
+    return left.join(right, ["order_no", "split"]).groupBy("class", "other").agg(F.count("*").alias("overlap"))
+
+
+def _add_bulk_orders(ordinary: DataFrame, bulk_items: DataFrame, limit: int) -> DataFrame:
+    """Complete the counts of known pairs, and add the best pairs that occur in bulk orders only."""
+    classes = materialize(_classes(bulk_items))
+    # One name more than the limit, because a product is not its own companion.
+    leaders = materialize(top_per_group(classes, ["class"], ["product"], limit + 1))
+    overlaps = materialize(_class_overlaps(bulk_items, leaders.where(F.col("rank") == 1)))
+    as_other = [F.col("product").alias("companion"), F.col("class").alias("other")]
+
+    known = join_lookup(ordinary, classes, ["product"], "companion", "left")
+    known = join_lookup(known, classes.select(*as_other), ["companion"], "product", "left")
+    known = known.fillna("", ["class", "other"]).withColumn("pair", F.xxhash64("product", "companion"))
+    known = join_lookup(known, overlaps, ["class", "other"], "pair", "left").select(
+        "product", "companion", (F.col("shared_orders") + F.coalesce("overlap", F.lit(0))).alias("shared_orders")
+    )
+
+    offers = join_lookup(overlaps, _names_per_class(leaders), ["other"], "class")
+    offers = offers.select("class", F.explode("names").alias("companion"), "overlap")
+    best_offers = (
+        top_per_group(offers, ["class"], [F.desc("overlap"), "companion"], limit + 1)
+        .groupBy("class")
+        .agg(F.collect_list(F.struct("companion", F.col("overlap").alias("shared_orders"))).alias("offers"))
+    )
+    bulk_only = join_lookup(classes, materialize(best_offers), ["class"], "product").select("product", F.inline("offers"))
+
+    candidates = known.unionByName(bulk_only.where(F.col("product") != F.col("companion")))
+    return candidates.groupBy("product", "companion").agg(F.max("shared_orders").alias("shared_orders"))
+
+
+def _names_per_class(leaders: DataFrame) -> DataFrame:
+    return leaders.groupBy(F.col("class").alias("other")).agg(F.collect_list("product").alias("names"))

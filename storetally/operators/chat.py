@@ -1,0 +1,93 @@
+"""Decoding and routing the requests logged by the staff chat bot."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.chat import INTENT_RULES, IntentRules, asked_season, asked_year, classify_intent, period_label
+from storetally.functions.dates import SHOP_TIME_ZONE, local_date
+from storetally.functions.json_text import parse_object
+from storetally.functions.text import or_blank, strip
+from storetally.operators.common import with_computed
+from storetally.operators.joins import join_lookup, measured
+
+SETUP, BLOCKED, EMPTY, ANSWER = "setup", "blocked", "empty", "answer"
+UNKNOWN_USER = "unknown"
+
+# The two values are variants, because a string field would turn a JSON number into text unnoticed.
+PAYLOAD_FIELDS = "userRequest: struct<utterance: variant, user: struct<id: variant>>"
+
+
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """Each logged request once; a redelivery is an exact copy."""
+    return messages.select("message_id", "received_at", "payload").distinct()
+
+
+def extract_messages(messages: DataFrame) -> DataFrame:
+    """The sender and the stripped ``utterance`` of each request, with defaults where they are not text.
+
+    ``raw_text`` also renders an utterance of another JSON type, such as a bare year.
+    """
+
+    def if_text(value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+    utterance, user = F.col("request.userRequest.utterance"), F.col("request.userRequest.user.id")
+    return with_computed(messages, "request", parse_object(F.col("payload"), PAYLOAD_FIELDS)).select(
+        "message_id",
+        "received_at",
+        F.coalesce(if_text(user), F.lit(UNKNOWN_USER)).alias("user_id"),
+        strip(or_blank(if_text(utterance))).alias("utterance"),
+        or_blank(utterance.cast("string")).alias("raw_text"),
+    )
+
+
+def classify_messages(questions: DataFrame, rules: IntentRules = INTENT_RULES) -> DataFrame:
+    """Add each question's ``intent`` by keyword."""
+    return with_computed(questions, "intent", classify_intent(F.col("utterance"), rules))
+
+
+def route_messages(questions: DataFrame, allowed_users: DataFrame) -> DataFrame:
+    """Add each question's ``route``: setup while nobody is allowed yet, else blocked, empty or answer."""
+    allowed = measured(allowed_users.select(strip("user_id").alias("user_id")).where("user_id != ''").distinct())
+    if allowed.isEmpty():
+        return questions.withColumn("route", F.lit(SETUP))
+    checked = join_lookup(questions, allowed.withColumn("allowed", F.lit(True)), ["user_id"], "message_id", "left")
+    route = F.when(F.col("allowed").isNull(), BLOCKED).when(F.col("utterance") == "", EMPTY).otherwise(ANSWER)
+    return checked.select(*questions.columns, route.alias("route"))
+
+
+def routed_questions(messages: DataFrame, allowed_users: DataFrame, rules: IntentRules = INTENT_RULES) -> DataFrame:
+    """Each distinct request of a log with its sender, utterance, route and intent."""
+    return classify_messages(route_messages(extract_messages(distinct_messages(messages)), allowed_users), rules)
+
+
+def blocked_senders(routed: DataFrame) -> DataFrame:
+    """Who was turned away, how often and when."""
+    return (
+        routed.where(F.col("route") == BLOCKED)
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+        )
+    )
+
+
+def tag_message_periods(questions: DataFrame) -> DataFrame:
+    """Add the ``year`` and ``season`` that each question asks about, and a ``period_label`` for both."""
+    text = F.col("raw_text")
+    tagged = questions.withColumns({"year": asked_year(text), "season": asked_season(text)})
+    return tagged.withColumn("period_label", period_label(F.col("year"), F.col("season")))
+
+
+def intent_counts(
+    messages: DataFrame, allowed_users: DataFrame, rules: IntentRules = INTENT_RULES, tz: str = SHOP_TIME_ZONE
+) -> DataFrame:
+    """Distinct messages per day, route and intent, on a table or a stream.
+
+    Redeliveries are dropped after decoding, so a stream shuffles short rows and remembers only ids.
+    """
+    routed = classify_messages(route_messages(extract_messages(messages), allowed_users), rules)
+    labels = routed.select("message_id", local_date("received_at", tz).alias("message_date"), "route", "intent")
+    return labels.dropDuplicates(["message_id"]).groupBy(*labels.columns[1:]).agg(F.count("*").alias("messages"))

@@ -1,0 +1,182 @@
+"""The text of the reply to every chat question.
+
+Each possible reply is written once, under a ``topic`` such as ``briefing:5001`` or
+``products:2024:spring``, and questions look theirs up in one join.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.ads import roas_band
+from storetally.functions.arrays import collect_in_order
+from storetally.functions.chat import FREE_FORM
+from storetally.functions.dates import SHOP_TIME_ZONE, is_stale, local_date
+from storetally.functions.numbers import grouped
+from storetally.functions.text import non_blank, render, translate_code, truncate_text
+from storetally.operators import answers
+from storetally.operators.chat import ANSWER, EMPTY
+from storetally.operators.common import latest_per_key
+from storetally.operators.competitors import SNAPSHOT_KEY, best_sellers_text, has_products
+from storetally.operators.daily import RECENT_DAYS, period_coverage
+from storetally.operators.fulfilment import top_backlog_families
+from storetally.operators.products import period_best_sellers
+from storetally.operators.reports import describe, top_campaign_lines
+from storetally.operators.runs import with_current_run
+
+# The messenger's length limit, and how much of a longer reply is kept before "...".
+REPLY_LENGTH, REPLY_KEPT = 950, 947
+CAMPAIGNS_PER_REPLY = 5
+
+FIXED_REPLIES = {
+    EMPTY: "궁금한 내용을 적어 주세요. 예: 어제 매출, 광고 ROAS",
+    "stock": "재고 수량은 이 봇에 없습니다. 재고 관리 화면에서 확인해 주세요.",
+    "delivery": "배송을 기다리는 주문이 없습니다.",
+}
+NO_DATA_REPLY = "이 질문에 답할 데이터가 아직 없습니다."
+STALE_NOTE = "※ {age}일 전({report_date}) 자료입니다."
+
+
+def _lines(line: Column, order: str) -> Column:
+    return non_blank(F.array_join(collect_in_order(line, order), "\n"))
+
+
+def _topics(rows: DataFrame, key: str, replies: dict[str, tuple[Column, Column]]) -> DataFrame:
+    entries = (
+        F.struct(render(f"{name}{key}").alias("topic"), text.alias("text"), needs_model.alias("needs_model"))
+        for name, (text, needs_model) in replies.items()
+    )
+    return rows.select(F.inline(F.array(*entries)), "report_date").dropna(subset=["text"])
+
+
+def _recent_days(run_stats: DataFrame) -> DataFrame:
+    """For each run, the week up to its day as stored when it started."""
+    week = F.explode(F.sequence(F.date_sub("report_date", RECENT_DAYS - 1), "report_date")).alias("report_date")
+    viewers = run_stats.select(F.col("run_id").alias("viewer"), F.col("created_at").alias("viewed_at"), week)
+    stored = viewers.join(run_stats, "report_date").where(F.col("created_at") <= F.col("viewed_at"))
+    shop_line = describe("{report_date} 주문 {shop_order_count}건 · 매출 {shop_revenue}원 · 객단가 {shop_aov}원")
+    ad_line = describe("{report_date} 광고비 {spend}원 · ROAS {ad_roas}x · 구매 {ad_purchases}건 · CPA {ad_cpa}원")
+    return (
+        latest_per_key(stored, ["viewer", "report_date"], "run_id")
+        .groupBy(F.col("viewer").alias("run_id"))
+        .agg(
+            period_coverage(F.min("report_date"), F.max("report_date"), F.count("*")).alias("period"),
+            _lines(F.when(F.col("has_shop"), shop_line), "report_date").alias("shop_days"),
+            _lines(ad_line, "report_date").alias("ad_days"),
+        )
+    )
+
+
+def _competitor_texts(lists: DataFrame, analyses: DataFrame) -> DataFrame:
+    """For each day, the lists and analysis of the brand that was commented on last."""
+    brands = lists.where(has_products()).join(analyses, SNAPSHOT_KEY, "left").drop("new_products", "benchmark_products")
+    labels = {"highlight": "핵심", "strength": "강점", "gap": "우리의 기회", "immediate_action": "추천 조치"}
+    text = F.concat_ws(
+        "\n",
+        render("{report_date} {brand} 인기 상품\n{listed}", listed=best_sellers_text("best_sellers")),
+        *(render(label + ": {value}", value=non_blank(name)) for name, label in labels.items()),
+    )
+    latest = latest_per_key(brands, ["report_date"], F.struct("reply_id", "brand"))
+    return latest.select("report_date", text.alias("competitor"))
+
+
+def run_topics(
+    run_stats: DataFrame, run_campaigns: DataFrame, briefings: DataFrame, lists: DataFrame, analyses: DataFrame
+) -> DataFrame:
+    """The replies that depend on which daily run was current: shop, ads, briefing, competitor and free-form."""
+    days = (
+        run_stats.join(_recent_days(run_stats), "run_id")
+        .join(top_campaign_lines(run_campaigns, CAMPAIGNS_PER_REPLY, "run_id"), "run_id", "left")
+        .join(briefings.select("report_date", "overall_assessment"), "report_date", "left")
+        .join(_competitor_texts(lists, analyses), "report_date", "left")
+    )
+    shop = describe("주문 {shop_order_count}건 · 매출 {shop_revenue}원\n객단가 {shop_aov}원 · 실제 ROAS {shop_roas}x")
+    ads = describe(
+        "광고비 {spend}원 · ROAS {ad_roas}x ({band})\n구매 {ad_purchases}건 · CPA {ad_cpa}원",
+        band=roas_band(F.col("ad_roas")),
+    )
+    days = days.withColumns({"shop": F.when(F.col("has_shop"), shop), "ads": ads})
+
+    shop_week = render("주문 추이 {period}\n{shop_days}")
+    ad_week = F.concat_ws("\n\n", render("광고 추이 {period}\n{ad_days}"), render("지출 상위 캠페인\n{top_campaigns}"))
+    assessment = render("총평: {text}", text=non_blank("overall_assessment"))
+    yes, no = F.lit(True), F.lit(False)
+    replies = {
+        "shop_latest": (F.coalesce(render("{report_date} 주문\n{shop}"), shop_week), ~F.col("has_shop")),
+        "shop": (shop_week, yes),
+        "ads_latest": (render("{report_date} 광고\n{ads}"), no),
+        "ads": (ad_week, yes),
+        "briefing": (F.concat_ws("\n\n", render("{report_date} 브리핑"), "shop", "ads", assessment), no),
+        "competitor": (F.col("competitor"), yes),
+        FREE_FORM: (F.concat_ws("\n", render("{report_date} 기준 수치"), "shop", "ads"), yes),
+    }
+    return _topics(days, ":{run_id}", replies)
+
+
+def product_topics(sales: DataFrame) -> DataFrame:
+    """The best-seller list of every year and season."""
+    line = render(
+        "{rank}. {name} ({units}개, {revenue}원)",
+        name=truncate_text(F.col("product"), answers.PRODUCT_NAME_LENGTH),
+        units=grouped("total_qty"),
+        revenue=grouped("total_revenue"),
+    )
+    span = answers.sales_year_span(sales)
+    periods = period_best_sellers(sales, answers.PRODUCTS_PER_ANSWER).groupBy("year", "season")
+    listed = periods.agg(F.count("*").alias("length"), _lines(line, "rank").alias("listed"))
+    text = F.concat_ws(
+        "\n",
+        render("판매 상위 {length}개 상품"),
+        render("(판매 기록 {first}~{last}년)", first=span["first_year"], last=span["last_year"]),
+        "listed",
+    )
+    return listed.select(render("products:{year}:{season}").alias("topic"), text.alias("text"))
+
+
+def delivery_topic(waiting_lines: DataFrame) -> DataFrame:
+    """The state of the shipping backlog; no row if nothing is waiting."""
+    families = _lines(render("{rank}. {family} {units}개", units=grouped("waiting_qty")), "rank")
+    backlog = top_backlog_families(waiting_lines).groupBy("total_orders", "total_lines").agg(families.alias("families"))
+    text = render(
+        "배송 대기 주문 {orders}건 (품목 {lines}개)\n{families}", orders=grouped("total_orders"), lines=grouped("total_lines")
+    )
+    return backlog.select(F.lit("delivery").alias("topic"), text.alias("text"))
+
+
+def reply_to_questions(routed: DataFrame, runs: DataFrame, topics: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+    """The ``reply`` to every question of an allowed user, within the messenger's length limit.
+
+    The ``outcome`` is direct, no_data, or needs_model for an open question, whose reply lays out the
+    figures that a person or a language model would answer it from.
+    """
+    questions = answers.with_asked_period(routed.where(F.col("route").isin(ANSWER, EMPTY)))
+    intent = F.col("intent")
+    topic = (
+        F.when(F.col("route") == EMPTY, EMPTY)
+        .when(intent.isin(*FIXED_REPLIES), intent)
+        .when(intent == "products", render("products:{year}:{season}"))
+        .when(answers.asks_for_latest_figures(), render("{intent}_latest:{run_id}"))
+        .otherwise(render("{intent}:{run_id}"))
+    )
+    asked = with_current_run(questions, runs, "received_at").withColumn("topic", topic)
+    # A few topics per daily run and calendar period, each cut to reply length, so safe to broadcast.
+    short_topics = topics.withColumn("text", truncate_text(F.col("text"), REPLY_LENGTH, REPLY_KEPT))
+    found = asked.join(F.broadcast(short_topics), "topic", "left")
+
+    text = F.coalesce("text", translate_code(F.col("topic"), FIXED_REPLIES))
+    outcome = F.when(text.isNull(), answers.NO_DATA).when(F.col("needs_model"), answers.NEEDS_MODEL)
+    age = F.datediff(local_date("received_at", tz), "report_date")
+    reply = F.concat_ws(
+        "\n",
+        F.when(is_stale(age), render(STALE_NOTE, age=age)),
+        F.when(intent == "products", non_blank("period_label")),
+        F.coalesce(text, F.lit(NO_DATA_REPLY)),
+    )
+    return found.select(
+        "message_id",
+        "user_id",
+        "utterance",
+        "intent",
+        outcome.otherwise(answers.DIRECT).alias("outcome"),
+        "report_date",
+        truncate_text(reply, REPLY_LENGTH, REPLY_KEPT).alias("reply"),
+    )

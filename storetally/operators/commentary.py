@@ -1,0 +1,103 @@
+"""Asking a language model about the figures. The caller supplies the model; none is bundled."""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from time import sleep
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from storetally.functions.text import render
+from storetally.operators.analyses import BRIEFING, COMPETITOR
+from storetally.operators.reports import describe
+
+BRIEFING_PROMPT = """\
+You advise an online fashion shop on performance marketing. The record below holds one day's ad \
+figures, its campaigns, the week so far and the shop's real orders. Money is in won.
+Answer in Korean with one JSON object and nothing else. Its fields: overall_assessment (three or four \
+sentences that cite figures), weekly_trends (three objects with rank, title, description), \
+action_items (three objects with priority, action, reason), optimization_suggestions (three texts).
+
+{record}"""
+
+COMPETITOR_PROMPT = """\
+You advise an online fashion shop on its competitors. Compare the shop with the brand below.
+Answer in Korean with one JSON object and nothing else. Its fields: highlight (at most 20 characters), \
+strength, gap, immediate_action, benchmark_products (objects with name, reason).
+
+Brand: {brand}, on {report_date}
+Best sellers:
+{best_sellers}
+New products: {new_products}
+The shop: {spend} won of ads at ROAS {ad_roas}; {shop_order_count} orders for {shop_revenue} won"""
+
+QUESTION_PROMPT = """\
+Answer a shop employee's question in Korean, in at most 60 words. Use only these figures, and name no \
+period that they do not cover.
+
+{reply}
+
+Question: {utterance}"""
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """A function from prompt to reply, and how hard it may be driven.
+
+    ``ask`` runs on the executors, so it must be picklable. At most ``tasks * calls_per_task`` calls are open at once.
+    """
+
+    ask: Callable[[str], str]
+    tasks: int = 8
+    calls_per_task: int = 4
+    attempts: int = 3
+    first_pause_seconds: float = 2.0
+
+
+def commentary_prompts(context: DataFrame, comparison: DataFrame) -> DataFrame:
+    """One ``prompt`` per day from its analysis context, and one per day and brand from the comparison.
+
+    A day with neither ad spend nor orders has nothing to comment on and gets no briefing prompt.
+    """
+    briefings = context.where((F.col("spend") != 0) | F.col("shop_order_count").isNotNull()).select(
+        "report_date",
+        F.lit(BRIEFING).alias("kind"),
+        F.lit("").alias("brand"),
+        render(BRIEFING_PROMPT, record=F.to_json(F.struct(*context.columns))).alias("prompt"),
+    )
+    competitors = comparison.select(
+        "report_date", F.lit(COMPETITOR).alias("kind"), "brand", describe(COMPETITOR_PROMPT).alias("prompt")
+    )
+    return briefings.unionByName(competitors)
+
+
+def ask_model(prompts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Replace each row's ``prompt`` with the model's ``answer``, or with the ``error`` of its last attempt.
+
+    Every action on the result calls the model again, so store it before using it twice.
+    """
+    ask, attempts, first_pause, threads = model.ask, model.attempts, model.first_pause_seconds, model.calls_per_task
+
+    def attempt(prompt: str) -> tuple[str | None, str | None]:
+        problem = None
+        for number in range(attempts):
+            if number:
+                sleep(first_pause * 2 ** (number - 1))
+            try:
+                return ask(prompt), None
+            except Exception as error:
+                problem = f"{type(error).__name__}: {error}"
+        return None, problem
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(threads) as pool:
+            for batch in batches:
+                results = list(pool.map(attempt, batch["prompt"].to_pylist()))
+                answers, errors = (pa.array([result[part] for result in results], pa.string()) for part in (0, 1))
+                yield batch.drop_columns("prompt").append_column("answer", answers).append_column("error", errors)
+
+    schema = StructType(list(prompts.drop("prompt").schema)).add("answer", "string").add("error", "string")
+    return prompts.repartition(model.tasks, "prompt").mapInArrow(answer, schema)

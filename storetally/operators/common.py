@@ -1,0 +1,54 @@
+"""Small building blocks that most operators share."""
+
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BYTES_PER_SPLIT = 128 * 2**20
+
+
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, pick: Callable) -> DataFrame:
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    return rows.groupBy(*keys).agg(pick(values, order).alias("_row")).select(*keys, "_row.*")
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+    """The row with the highest ``order`` for each key; null keys form one group.
+
+    As an aggregate, this reduces a hot key to one row per task before the shuffle.
+    """
+    return _one_per_key(rows, keys, order, F.max_by)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+    """The row with the lowest ``order`` for each key; see :func:`latest_per_key`."""
+    return _one_per_key(rows, keys, order, F.min_by)
+
+
+def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that is evaluated once per row.
+
+    After a plain ``withColumn``, Spark copies the expression into every filter on that column.
+    It does not move filters through ``explode``.
+    """
+    return rows.withColumn(name, F.explode(F.array(costly)))
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Use every core for costly per-row work on an input with few splits. Larger inputs are not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or estimated_bytes(rows) > cores * BYTES_PER_SPLIT:
+        return rows
+    return rows.repartition(cores, key)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate: the size on disk for stored rows, and a generous guess after joins."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def on_day(rows: DataFrame, column: str, day: date | None = None) -> DataFrame:
+    """The rows of the given day, or of the latest day that has any."""
+    return rows.where(F.col(column) == (rows.agg(F.max(column)).scalar() if day is None else F.lit(day)))

@@ -1,0 +1,131 @@
+"""Daily snapshots of competitors' best sellers and new products."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from storetally.functions.arrays import join_each, or_empty
+from storetally.functions.numbers import grouped, shortest_decimal
+from storetally.functions.products import listed_product
+from storetally.functions.text import non_blank, render
+from storetally.operators.common import latest_per_key
+from storetally.operators.runs import fetched_by
+
+BEST_SELLERS_KEPT = 5
+NEW_PRODUCTS_KEPT = 3
+SNAPSHOT_KEY = ["report_date", "brand"]
+
+
+def competitor_lists(listings: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per day and watched brand with its ranked ``best_sellers`` and ``new_products``.
+
+    Either list may be empty. A listing that was delivered twice counts once.
+    """
+
+    def top(sort_code: str, length: int) -> Column:
+        goods = F.first(F.when(F.col("sort_code") == sort_code, F.slice("goods", 1, length)), ignorenulls=True)
+        return F.transform(or_empty(goods), lambda item, at: F.struct((at + 1).alias("rank"), *listed_product(item)))
+
+    return (
+        fetched_by(listings, runs, "brand")
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(
+            top("POPULAR", BEST_SELLERS_KEPT).alias("best_sellers"),
+            top("NEWEST", NEW_PRODUCTS_KEPT).alias("new_products"),
+        )
+    )
+
+
+def competitor_products(lists: DataFrame) -> DataFrame:
+    """Both lists as one row per product, tagged ``best_seller`` or ``new_product``."""
+    tagged = lists.unpivot(
+        SNAPSHOT_KEY,
+        [F.col("best_sellers").alias("best_seller"), F.col("new_products").alias("new_product")],
+        "product_type",
+        "products",
+    )
+    return tagged.select(*SNAPSHOT_KEY, "product_type", F.inline("products"))
+
+
+def has_products() -> Column:
+    """Whether a snapshot lists anything."""
+    return (F.size("best_sellers") > 0) | (F.size("new_products") > 0)
+
+
+def competitor_snapshot(lists: DataFrame, analyses: DataFrame, day: date | None = None) -> DataFrame:
+    """Each brand's lists on a day, by default its latest with products, and that day's analysis if any."""
+    listed = lists.where(has_products())
+    chosen = latest_per_key(listed, ["brand"], "report_date") if day is None else listed.where(F.col("report_date") == day)
+    return chosen.join(analyses, SNAPSHOT_KEY, "left").select(
+        "brand", "report_date", "best_sellers", "new_products", "highlight", "strength", "gap", "immediate_action"
+    )
+
+
+def best_sellers_text(products: Column | str) -> Column:
+    """A best-seller list as numbered lines with prices and reviews."""
+
+    def line(product: Column) -> Column:
+        return render(
+            "{rank}. {name} / {price}원 / 리뷰 {reviews}개 ({score}점)",
+            rank=product["rank"],
+            name=product["name"],
+            price=grouped(product["price"]),
+            reviews=grouped(product["review_count"]),
+            score=shortest_decimal(product["review_score"]),
+        )
+
+    return F.coalesce(non_blank(join_each(products, line, "\n")), F.lit("데이터 없음"))
+
+
+def new_products_text(products: Column | str) -> Column:
+    """A list of new products as one line with prices."""
+    text = join_each(products, lambda item: render("{name}({price}원)", name=item["name"], price=grouped(item["price"])), " · ")
+    return F.coalesce(non_blank(text), F.lit("없음"))
+
+
+def competitor_comparison(lists: DataFrame, stats: DataFrame) -> DataFrame:
+    """Each brand's daily lists as text, beside the shop's own figures for that day."""
+    texts = lists.withColumns(
+        {"best_sellers": best_sellers_text("best_sellers"), "new_products": new_products_text("new_products")}
+    )
+    # One row per calendar day, so safe to broadcast.
+    own = F.broadcast(stats.select("report_date", "spend", "ad_roas", "shop_order_count", "shop_revenue"))
+    return texts.join(own, "report_date", "left").fillna(0)
+
+
+def list_changes(lists: DataFrame) -> DataFrame:
+    """How each named best seller moved since its brand's previous snapshot with any.
+
+    A brand has one short list per day, so its history fits one window and needs no self-join.
+    """
+    named = lists.select(*SNAPSHOT_KEY, F.filter("best_sellers", lambda product: product["name"] != "").alias("now"))
+    history = Window.partitionBy("brand").orderBy("report_date")
+    compared = (
+        named.where(F.size("now") > 0)
+        .withColumns({"before": F.lag("now").over(history), "previous_date": F.lag("report_date").over(history)})
+        .where(F.col("previous_date").isNotNull())
+        .withColumn("name", F.explode(F.array_union("now.name", "before.name")))
+    )
+
+    def listing(products: str) -> Column:
+        return F.get(products, F.array_position(f"{products}.name", F.col("name")).cast("int") - 1)
+
+    now, before = listing("now"), listing("before")
+    movement = (
+        F.when(before.isNull(), "entered")
+        .when(now.isNull(), "left")
+        .when(now["rank"] < before["rank"], "up")
+        .when(now["rank"] > before["rank"], "down")
+        .otherwise("same")
+    )
+    return compared.select(
+        *SNAPSHOT_KEY,
+        "name",
+        "previous_date",
+        movement.alias("movement"),
+        now["rank"].alias("rank"),
+        before["rank"].alias("previous_rank"),
+        now["price"].alias("price"),
+        before["price"].alias("previous_price"),
+    )

@@ -1,0 +1,57 @@
+"""Connected components by repeated contraction.
+
+The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+"""
+
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.operators.joins import join_lookup
+from storetally.storage.scratch import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give (``node``, ``component``) for every node that an edge (``a``, ``b``) links to another node.
+
+    A component is named after one of its nodes. In each pass every node merges into the best of itself
+    and its neighbours, and edges inside a merged node disappear. The graph shrinks by a constant share
+    per pass, so even one long chain takes a logarithmic number of them. Every pass is written to the
+    shared scratch folder.
+    """
+    merges = []
+    edges = _between_different_nodes(edges)
+    for step in count():
+        if merges and edges.isEmpty():
+            break
+        merged = materialize(_best_neighbours(edges, step))
+        merges.append(merged)
+        edges = _between_different_nodes(_rename(_rename(edges, "a", "b", merged), "b", "a", merged))
+
+    labels = merges.pop()
+    while merges:
+        labels = materialize(_rename(merges.pop(), "component", "node", labels))
+    return labels
+
+
+def _between_different_nodes(edges: DataFrame) -> DataFrame:
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+
+
+def _best_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    """Preferring low ids collapses a star around its lowest node at once; hashed passes break up chains."""
+
+    def priority(node: str) -> Column:
+        return F.xxhash64(node, F.lit(step)) if step % 2 else F.col(node)
+
+    better_end = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component"))
+
+
+def _rename(rows: DataFrame, column: str, salt_by: str, labels: DataFrame) -> DataFrame:
+    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    found = join_lookup(rows, lookup, [column], salt_by, "left")
+    return found.withColumn(column, F.coalesce("_label", column)).drop("_label")

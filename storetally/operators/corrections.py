@@ -1,0 +1,43 @@
+"""Following edits to orders, so that each order counts once, in its latest version."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.dates import SHOP_TIME_ZONE
+from storetally.functions.text import non_blank, render
+from storetally.operators.common import latest_per_key
+from storetally.operators.customers import customer_summary, order_facts
+from storetally.operators.joins import join_lookup, measured
+
+
+def order_versions(orders: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+    """The latest version of each order under an ``order_key``; ``cust_key`` is null unless it is paid.
+
+    A row without an order number is an order of its own.
+    """
+    order_key = F.coalesce(render("no:{number}", number=non_blank("order_no")), render("seq:{seq}"))
+    facts = order_facts(orders, tz).withColumns(
+        {"order_key": order_key, "cust_key": F.when(F.col("paid"), F.col("cust_key"))}
+    )
+    return latest_per_key(facts.drop("order_no", "paid"), ["order_key"], "seq")
+
+
+def summarize_versions(versions: DataFrame) -> DataFrame:
+    """The customer table for a set of order versions."""
+    return customer_summary(versions.where(F.col("cust_key").isNotNull()))
+
+
+def newer_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The arrived versions that add or replace an order, with the ``former_key`` of its customer."""
+    known = stored.select("order_key", F.col("seq").alias("stored_seq"), F.col("cust_key").alias("former_key"))
+    is_newer = F.col("stored_seq").isNull() | (F.col("seq") > F.col("stored_seq"))
+    return arrived.join(known, "order_key", "left").where(is_newer).drop("stored_seq")
+
+
+def corrected_customers(stored: DataFrame, newer: DataFrame) -> DataFrame:
+    """Fresh rows for the customers who gain or lose an order; one left without orders has null figures."""
+    keys = newer.select(F.explode(F.array("cust_key", "former_key")).alias("cust_key"))
+    affected = measured(keys.dropna().distinct())
+    theirs = join_lookup(stored, affected, ["cust_key"], "order_key", "left_semi")
+    current = theirs.join(newer, "order_key", "left_anti").unionByName(newer.drop("former_key"))
+    return affected.join(summarize_versions(current), "cust_key", "left")

@@ -1,0 +1,53 @@
+"""Checking that a crawl fetched every page that its API announced."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.numbers import or_zero
+from storetally.operators.joins import join_lookup, measured
+from storetally.sources.pages import ERROR, GOOD, MALFORMED, RATE_LIMITED
+from storetally.storage.scratch import materialize
+
+CRAWL_KEY = ["feed", "crawl_id"]
+OUTCOME_COUNTS = {"good": GOOD, "rate_limited": RATE_LIMITED, "errors": ERROR, "malformed": MALFORMED}
+
+
+def crawl_completeness(decoded: DataFrame) -> DataFrame:
+    """Per crawl: its responses by outcome, the pages that are missing and the one to resume from.
+
+    The first good response says how many pages to expect. Those numbers are never enumerated, so a
+    corrupt page total costs nothing.
+    """
+    responses = materialize(decoded.select(*CRAWL_KEY, "page_id", "page_no", "first_page", "outcome", "total_pages"))
+    is_good = F.col("outcome") == GOOD
+    crawls = measured(
+        responses.groupBy(*CRAWL_KEY, "first_page").agg(
+            *(F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in OUTCOME_COUNTS.items()),
+            F.min_by("total_pages", F.when(is_good, F.col("page_id"))).alias("expected_pages"),
+        )
+    )
+
+    expected = F.col("expected_pages")
+    good = join_lookup(responses.where(is_good), crawls.select(*CRAWL_KEY, expected), CRAWL_KEY, "page_id")
+    index = F.col("page_no").cast("bigint") - F.col("first_page")
+    fetched = good.where((index >= 0) & (index < expected)).select(*CRAWL_KEY, index.alias("index"))
+
+    missing = F.when(expected.isNotNull(), F.greatest(expected, F.lit(0)) - or_zero("fetched"))
+    resume = F.when(~missing.eqNullSafe(0), F.col("first_page") + or_zero("first_gap"))
+    return crawls.join(_first_gaps(fetched), CRAWL_KEY, "left").select(
+        *CRAWL_KEY,
+        *OUTCOME_COUNTS,
+        expected,
+        missing.alias("missing_pages"),
+        resume.alias("resume_page"),
+        missing.eqNullSafe(0).alias("complete"),
+    )
+
+
+def _first_gaps(fetched: DataFrame) -> DataFrame:
+    """Each crawl's distinct pages and its lowest index without one, which is 0 or follows a fetched page."""
+    marks = fetched.select(*CRAWL_KEY, F.posexplode(F.array("index", F.col("index") + 1, F.lit(0))))
+    places = marks.groupBy(*CRAWL_KEY, F.col("col").alias("index")).agg(F.max(F.col("pos") == 0).alias("present"))
+    return places.groupBy(*CRAWL_KEY).agg(
+        F.count_if("present").alias("fetched"), F.min(F.when(~F.col("present"), F.col("index"))).alias("first_gap")
+    )

@@ -1,0 +1,79 @@
+"""The customer list as staff browse it: filtered, searched, sorted and numbered."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.customers import format_phone
+from storetally.operators.ranking import number_rows
+
+# The list's two views and the figure that each sorts by.
+VIEWS = {"amount": "total_amount", "count": "order_count"}
+
+
+@dataclass(frozen=True)
+class CustomerSearch:
+    """A view of the list, one of its tiers (``None`` for all) and a piece of a name, email or phone."""
+
+    view: str = "amount"
+    tier: str | None = None
+    text: str = ""
+
+    def __post_init__(self) -> None:
+        if self.view not in VIEWS:
+            raise ValueError(f"the view must be one of {', '.join(VIEWS)}, not {self.view!r}")
+
+    @property
+    def tier_column(self) -> str:
+        """The column with the tiers of this view."""
+        return f"{self.view}_tier"
+
+    def matches(self) -> Column:
+        """Whether a customer is a hit. The text is literal, and its case does not matter."""
+        hit = F.lit(True) if self.tier is None else F.col(self.tier_column) == self.tier
+        if self.text:
+            text = self.text.lower()
+            hit &= F.lower("name").contains(text) | F.lower("email").contains(text) | F.col("phone").contains(text)
+        return hit
+
+
+def list_order(*leading: Column) -> list[Column]:
+    """A complete sort order: the leading keys, then highest spend, then the customer key."""
+    return [*leading, F.desc("total_amount"), F.asc("cust_key")]
+
+
+def sort_customers(customers: DataFrame, by: str | None = None, descending: bool = True) -> DataFrame:
+    """Sort by spend, or first by another column, in which missing values count as lowest."""
+    leading = [] if by is None else [F.desc(by) if descending else F.asc(by)]
+    return customers.orderBy(*list_order(*leading))
+
+
+def public_columns(customers: DataFrame) -> DataFrame:
+    """Leave out the internal identifiers."""
+    return customers.drop("cust_key", "member_code")
+
+
+def rank_customers(customers: DataFrame) -> DataFrame:
+    """Put each customer's ``rank`` by lifetime spend in front."""
+    return number_rows(customers, list_order()).select("rank", *customers.columns)
+
+
+def with_positions(customers: DataFrame, orders: Mapping[str, Column]) -> DataFrame:
+    """Add one column per named sort order with each customer's position in it."""
+    for name, leading in orders.items():
+        customers = number_rows(customers, list_order(leading), name)
+    return customers
+
+
+def search_customers(customers: DataFrame, searches: Sequence[CustomerSearch]) -> DataFrame:
+    """The numbered hits of several searches, found in one pass; ``search_no`` counts them from 1."""
+    hits = (
+        F.when(search.matches(), F.struct(F.lit(number).alias("search_no"), F.col(VIEWS[search.view]).alias("figure")))
+        for number, search in enumerate(searches, 1)
+    )
+    shown = ["cust_key", "name", format_phone("phone").alias("phone_display"), "email", "total_amount", "order_count"]
+    found = customers.select(F.inline(F.array_compact(F.array(*hits))), *shown)
+    ranked = number_rows(found, list_order(F.desc("figure")), within=["search_no"])
+    return ranked.select("search_no", "rank", *found.columns[2:])

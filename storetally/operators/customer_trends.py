@@ -1,0 +1,67 @@
+"""How the customer base changes over time. Each function takes :func:`~.customers.purchases`.
+
+Purchases are summed per customer and period first, so a window over one customer holds at most one
+row per calendar period, however many orders that customer has.
+"""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from storetally.functions.customers import amount_tier
+from storetally.functions.dates import month_label, month_number
+from storetally.functions.numbers import or_zero, whole_ratio
+
+NEW_CUSTOMER = "new"
+
+
+def tier_migration(bought: DataFrame, cutoff: date) -> DataFrame:
+    """Customers and added spend for each move from a spend tier at the cut-off date to the present one."""
+    customers = bought.groupBy("cust_key").agg(
+        F.sum(F.when(F.col("order_date") <= cutoff, F.col("amount"))).alias("earlier"), F.sum("amount").alias("total")
+    )
+    earlier, total = F.col("earlier"), F.col("total")
+    return customers.groupBy(
+        F.when(earlier.isNull(), NEW_CUSTOMER).otherwise(amount_tier(earlier)).alias("from_tier"),
+        amount_tier(total).alias("to_tier"),
+    ).agg(F.count("*").alias("customers"), F.sum(total - or_zero(earlier)).alias("added_amount"))
+
+
+def cohort_retention(bought: DataFrame) -> DataFrame:
+    """For each month of first purchase, the customers who buy in that month and in each later one."""
+    monthly = (
+        bought.groupBy("cust_key", month_number("order_date").alias("month"))
+        .agg(F.count("*").alias("orders"), F.sum("amount").alias("amount"))
+        .withColumn("first_month", F.min("month").over(Window.partitionBy("cust_key")))
+        .where(F.col("month").isNotNull())
+    )
+    cohorts = monthly.groupBy("first_month", (F.col("month") - F.col("first_month")).alias("months_after")).agg(
+        F.count("*").alias("active_customers"), F.sum("orders").alias("order_count"), F.sum("amount").alias("revenue")
+    )
+    # Everyone in a cohort is active in its first month.
+    size = F.max("active_customers").over(Window.partitionBy("first_month"))
+    return cohorts.select(
+        month_label(F.col("first_month")).alias("cohort"),
+        "months_after",
+        size.alias("cohort_size"),
+        "active_customers",
+        "order_count",
+        "revenue",
+        (F.col("active_customers") / size).alias("retention"),
+    )
+
+
+def acquisition_cost(bought: DataFrame, ad_days: DataFrame) -> DataFrame:
+    """Set each day's ad ``spend`` against its new and returning customers and their revenue."""
+    visits = bought.groupBy("cust_key", F.col("order_date").alias("report_date")).agg(F.sum("amount").alias("amount"))
+    visits = visits.withColumn("new", F.col("report_date") == F.min("report_date").over(Window.partitionBy("cust_key")))
+    new = F.col("new")
+    buyers = visits.groupBy("report_date").agg(
+        F.count_if(new).alias("new_customers"),
+        F.count_if(~new).alias("returning_customers"),
+        F.sum(F.when(new, F.col("amount"))).alias("new_revenue"),
+        F.sum(F.when(~new, F.col("amount"))).alias("returning_revenue"),
+    )
+    days = ad_days.select("report_date", "spend").join(buyers, "report_date", "left").fillna(0)
+    return days.withColumn("cost_per_new_customer", whole_ratio(F.col("spend"), F.col("new_customers")))

@@ -1,0 +1,130 @@
+"""From storefront orders to customers: lifetime value, contacts and tiers."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.arrays import collect_in_order
+from storetally.functions.customers import AMOUNT_TIERS, COUNT_TIERS, Tiers, customer_key
+from storetally.functions.dates import SHOP_TIME_ZONE, epoch_to_local_date
+from storetally.functions.numbers import or_zero, round_exact
+from storetally.functions.text import or_blank, strip
+from storetally.operators.ranking import number_rows
+
+# Contact columns and the fields of ``orderer`` that they come from.
+CONTACTS = {"name": "name", "phone": "call", "email": "email", "member_code": "member_code"}
+REPEAT_BUYER_ORDERS = 2
+HISTORY_PIECES = 256
+
+
+def is_paid() -> Column:
+    """Whether an order counts toward a customer: it has a payment time and a positive amount."""
+    return (F.col("payment.payment_time") != 0) & (F.col("payment.payment_amount") > 0)
+
+
+def order_facts(orders: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+    """Every order as a flat row with stripped contacts, its ``cust_key`` if it has one, and a ``paid`` flag."""
+    facts = orders.select(
+        "seq",
+        "order_no",
+        *(strip(or_blank(f"orderer.{field}")).alias(name) for name, field in CONTACTS.items()),
+        F.col("payment.payment_amount").alias("amount"),
+        epoch_to_local_date(F.col("order_time"), tz).alias("order_date"),
+        is_paid().alias("paid"),
+    )
+    return facts.withColumn("cust_key", customer_key("phone", "email", "member_code"))
+
+
+def purchases(orders: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+    """The paid orders that belong to a customer. An order that was fetched twice counts twice."""
+    return order_facts(orders, tz).where(F.col("paid") & F.col("cust_key").isNotNull()).drop("paid")
+
+
+def customer_summary(bought: DataFrame, amounts: Tiers = AMOUNT_TIERS, counts: Tiers = COUNT_TIERS) -> DataFrame:
+    """One row per customer from their :func:`purchases`, on a table or a stream.
+
+    Each contact is the first non-empty one in arrival order. Every figure has a partial aggregate,
+    so a placeholder phone shared by many orders costs one row per task in the single shuffle.
+    """
+    totals = bought.groupBy("cust_key").agg(
+        *(or_blank(F.min_by(name, F.when(F.col(name) != "", F.col("seq")))).alias(name) for name in CONTACTS),
+        F.sum("amount").alias("total_amount"),
+        F.count("*").alias("order_count"),
+        F.min("order_date").alias("first_order"),
+        F.max("order_date").alias("last_order"),
+    )
+    return totals.withColumns(
+        {"amount_tier": amounts.label(F.col("total_amount")), "count_tier": counts.label(F.col("order_count"))}
+    )
+
+
+def order_sequence(bought: DataFrame) -> DataFrame:
+    """Each customer's purchases as rows, with their ``position`` in arrival order. Safe for any customer size."""
+    entries = bought.select("cust_key", "seq", or_blank("order_no").alias("order_no"), "order_date", "amount")
+    numbered = number_rows(entries, ["seq"], "position", within=["cust_key"])
+    return numbered.select("cust_key", "position", "order_no", "order_date", "amount")
+
+
+def order_history(bought: DataFrame) -> DataFrame:
+    """Each customer's purchases as one complete list in arrival order.
+
+    Stretches of the list are sorted in parallel, which leaves a single task only to chain them. One
+    row must still hold the whole list; :func:`order_sequence` has no such limit.
+    """
+    bounds = bought.agg(F.struct(F.min("seq").alias("low"), F.max("seq").alias("high"))).scalar()
+    stretch = or_zero(F.width_bucket("seq", bounds["low"], bounds["high"], HISTORY_PIECES)).alias("stretch")
+    entry = F.struct(or_blank("order_no").alias("order_no"), "order_date", "amount")
+    pieces = bought.groupBy("cust_key", stretch).agg(
+        F.count("*").alias("order_count"),
+        F.sum("amount").alias("total_amount"),
+        collect_in_order(entry, "seq").alias("orders"),
+    )
+    return pieces.groupBy("cust_key").agg(
+        F.sum("order_count").alias("order_count"),
+        F.sum("total_amount").alias("total_amount"),
+        F.flatten(collect_in_order("orders", "stretch")).alias("orders"),
+    )
+
+
+def tier_distribution(customers: DataFrame, amounts: Tiers = AMOUNT_TIERS, counts: Tiers = COUNT_TIERS) -> DataFrame:
+    """Customers and their percentage in every spend tier and order-count tier, empty tiers included."""
+    tiers = [
+        F.struct(
+            F.lit(dimension).alias("dimension"),
+            F.lit(number).alias("tier_no"),
+            F.lit(label).alias("tier"),
+            F.count_if(F.col(f"{dimension}_tier") == label).alias("customers"),
+        )
+        for dimension, scale in {"amount": amounts, "count": counts}.items()
+        for number, label in enumerate(scale.labels, 1)
+    ]
+    counted = customers.agg(F.array(*tiers).alias("tiers"), F.count("*").alias("everyone"))
+    share = or_zero(round_exact(F.try_divide("customers", "everyone") * 100, 1))
+    return counted.select(F.inline("tiers"), "everyone").withColumn("share", share).drop("everyone")
+
+
+def customer_kpis(customers: DataFrame, top_from: int = AMOUNT_TIERS.limits[-1]) -> DataFrame:
+    """One row with the number of customers, their revenue and floored mean, repeat buyers and top buyers."""
+    return customers.agg(
+        F.count("*").alias("customers"),
+        or_zero(F.sum("total_amount")).alias("revenue"),
+        or_zero(F.expr("sum(total_amount) div nullif(count(*), 0)")).alias("mean_spend"),
+        F.count_if(F.col("order_count") >= REPEAT_BUYER_ORDERS).alias("repeat_buyers"),
+        F.count_if(F.col("total_amount") >= top_from).alias("top_buyers"),
+    )
+
+
+def payment_coverage(orders: DataFrame) -> DataFrame:
+    """One row that compares the three meanings of "paid" and shows the paid orders that reach no customer."""
+    amount = F.col("payment.payment_amount")
+    key = customer_key(strip("orderer.call"), strip("orderer.email"), strip("orderer.member_code"))
+    paid = is_paid()
+    keyless = paid & key.isNull()
+    return orders.agg(
+        F.count("*").alias("all_orders"),
+        F.count_if(F.col("payment.payment_time") > 0).alias("with_payment_time"),
+        F.count_if(amount > 0).alias("with_amount"),
+        F.count_if(paid).alias("paid_orders"),
+        or_zero(F.sum(F.when(paid, amount))).alias("paid_amount"),
+        F.count_if(keyless).alias("keyless_orders"),
+        or_zero(F.sum(F.when(keyless, amount))).alias("keyless_amount"),
+    )

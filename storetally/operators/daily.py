@@ -1,0 +1,151 @@
+"""Daily figures: the shop's real orders beside what the ad platform reports."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from storetally.functions.ads import shop_roas
+from storetally.functions.dates import SHOP_TIME_ZONE, epoch_to_local_date, is_known_time, is_stale, near_day
+from storetally.functions.numbers import or_zero, truncate, whole_ratio
+from storetally.functions.text import render
+from storetally.operators.ads import account_metrics
+from storetally.operators.products import sales_coverage
+from storetally.operators.runs import latest_runs
+
+SHOP_FIGURES = ("shop_order_count", "shop_revenue", "shop_aov")
+RECENT_DAYS = 7
+MICROSECONDS_PER_HOUR = 3_600_000_000
+
+
+def day_orders(orders: DataFrame, tz: str = SHOP_TIME_ZONE, day: date | None = None) -> DataFrame:
+    """The orders that count toward a day's revenue, for one local day or all.
+
+    A positive amount is enough: unlike customer totals, daily figures ignore the payment time.
+    """
+    placed, amount = F.col("order_time"), F.col("payment.payment_amount")
+    counted = orders.where((amount > 0) & is_known_time(placed))
+    report_date = epoch_to_local_date(placed, tz)
+    if day is not None:
+        counted = counted.where(near_day(placed, day) & (report_date == day))
+    return counted.select(report_date.alias("report_date"), amount.alias("amount"), "fetched_at")
+
+
+def _count_and_sum() -> list[Column]:
+    return [F.count("*").alias("order_count"), F.sum("amount").alias("revenue")]
+
+
+def daily_shop_stats(dated_orders: DataFrame) -> DataFrame:
+    """Orders, revenue and average order value per day from :func:`day_orders`, on a table or a stream."""
+    days = dated_orders.groupBy(F.col("report_date").alias("order_date")).agg(*_count_and_sum())
+    return days.withColumn("aov", whole_ratio(F.col("revenue"), F.col("order_count")).cast("bigint"))
+
+
+def _stats(accounts: DataFrame, shop: DataFrame, key: str) -> DataFrame:
+    orders, revenue = or_zero("order_count"), or_zero("revenue")
+    return accounts.join(shop, key, "left").select(
+        "report_date",
+        "run_id",
+        "has_ads",
+        "spend",
+        F.col("roas").alias("ad_roas"),
+        F.col("purchases").alias("ad_purchases"),
+        F.col("cpa").alias("ad_cpa"),
+        F.col("purchase_value").alias("ad_revenue"),
+        "clicks",
+        "impressions",
+        "ctr",
+        "add_to_cart",
+        (orders > 0).alias("has_shop"),
+        orders.alias("shop_order_count"),
+        revenue.alias("shop_revenue"),
+        whole_ratio(revenue, orders).alias("shop_aov"),
+        shop_roas(revenue, F.col("spend")).alias("shop_roas"),
+        F.col("started_at").alias("created_at"),
+    )
+
+
+def daily_stats(runs: DataFrame, dated_orders: DataFrame) -> DataFrame:
+    """One row per report day: its latest run's ad figures and all of its orders. A missing side gives zeros."""
+    # One row per calendar day, so safe to broadcast.
+    shop = F.broadcast(dated_orders.groupBy("report_date").agg(*_count_and_sum()))
+    return _stats(account_metrics(latest_runs(runs)), shop, "report_date")
+
+
+def stats_at_start(runs: DataFrame, dated_orders: DataFrame) -> DataFrame:
+    """Like :func:`daily_stats`, but one row per run, with only the orders that had arrived when it started."""
+    starts = runs.select("run_id", "report_date", "started_at")
+    seen = dated_orders.join(starts, "report_date").where(F.col("fetched_at") <= F.col("started_at"))
+    return _stats(account_metrics(runs), seen.groupBy("run_id").agg(*_count_and_sum()), "run_id")
+
+
+def missing_days(stats: DataFrame) -> DataFrame:
+    """The calendar days between the first and the last ``report_date`` that have no row."""
+    span = stats.agg(F.sequence(F.min("report_date"), F.max("report_date")).alias("days"))
+    return span.select(F.explode("days").alias("report_date")).join(stats, "report_date", "left_anti")
+
+
+def shop_figures_if_any() -> list[Column]:
+    """A day's shop figures, as nulls on a day without orders, where reports leave that block out."""
+    return [F.when(F.col("has_shop"), F.col(name)).alias(name) for name in SHOP_FIGURES]
+
+
+def order_gap() -> Column:
+    """A day's real orders minus the whole purchases that the ad platform claims."""
+    return F.col("shop_order_count") - truncate(F.col("ad_purchases"))
+
+
+def attribution_gap(stats: DataFrame) -> DataFrame:
+    """For each day with orders, how far they lie above or below the ad platform's purchases."""
+    gap = order_gap()
+    direction = F.when(gap > 0, "above").when(gap < 0, "below").otherwise("equal")
+    return stats.where("has_shop").select(
+        "report_date", "shop_order_count", "ad_purchases", gap.alias("gap"), direction.alias("direction")
+    )
+
+
+def late_orders(runs: DataFrame, dated_orders: DataFrame) -> DataFrame:
+    """For each day, the orders that arrived after its latest run started, and the longest delay in hours."""
+    starts = latest_runs(runs.select("report_date", "run_id", "started_at"))
+    delay = F.unix_micros("fetched_at") - F.unix_micros("started_at")
+    days = (
+        dated_orders.join(F.broadcast(starts), "report_date")
+        .groupBy("report_date")
+        .agg(
+            *_count_and_sum(),
+            F.count_if(delay > 0).alias("late_orders"),
+            F.sum(F.when(delay > 0, F.col("amount"))).alias("late_revenue"),
+            F.floor(F.max(F.when(delay > 0, delay)) / MICROSECONDS_PER_HOUR).alias("max_delay_hours"),
+        )
+    )
+    audit = starts.drop("started_at").join(days, "report_date", "left")
+    return audit.fillna(0, ["order_count", "revenue", "late_orders", "late_revenue"])
+
+
+def latest_stats(stats: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
+    """The most recent stored days, which need not be consecutive."""
+    return stats.orderBy(F.desc("report_date")).limit(days)
+
+
+def period_coverage(first: Column, last: Column, days: Column) -> Column:
+    """Words for the stretch that a number of stored days cover."""
+    return F.when(days == 1, render("{last} 하루", last=last)).otherwise(
+        render("{first} ~ {last} ({days}일간)", first=first, last=last, days=days)
+    )
+
+
+def recent_revenue_days(stats: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
+    """Those of the most recent stored days that had revenue, and the period that all of them cover."""
+    recent = Window.partitionBy()
+    count = F.count("*").over(recent).cast("int")
+    label = period_coverage(F.min("report_date").over(recent), F.max("report_date").over(recent), count)
+    period = latest_stats(stats, days).select(
+        "report_date", *SHOP_FIGURES, count.alias("period_days"), label.alias("period_label")
+    )
+    return period.where(F.col("shop_revenue") > 0)
+
+
+def data_availability(sales: DataFrame, days: DataFrame, as_of: date) -> DataFrame:
+    """One row on what there is to answer from: the sales on hand, the last report day and whether it is stale."""
+    covered = sales_coverage(sales).withColumn("last_report_date", days.agg(F.max("report_date")).scalar())
+    return covered.withColumn("stale", is_stale(F.datediff(F.lit(as_of), "last_report_date")))

@@ -1,0 +1,187 @@
+"""The daily report as an HTML document."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.ads import roas_band
+from storetally.functions.arrays import collect_in_order, join_each
+from storetally.functions.numbers import fixed_decimals, grouped, shortest_decimal
+from storetally.functions.products import discount_tag
+from storetally.functions.text import escape_html, non_blank, render
+from storetally.operators.ads import by_spend, format_metrics
+from storetally.operators.competitors import SNAPSHOT_KEY
+from storetally.operators.daily import order_gap
+from storetally.operators.ranking import number_rows
+from storetally.operators.reports import describe, summary_line
+
+ENTRIES_PER_PAGE = 2_000
+
+STYLE = (
+    "body{font:15px/1.6 sans-serif;color:#222;max-width:60rem;margin:2rem auto;padding:0 1rem}"
+    "table{border-collapse:collapse;width:100%}"
+    "th,td{border-bottom:1px solid #ccc;padding:.3rem .6rem;text-align:right}"
+    "th:first-child,td:first-child{text-align:left}"
+)
+OPENING = (
+    '<!DOCTYPE html><html lang="ko"><head><meta charset="utf-8"><title>{report_date} 일일 보고서</title>'
+    "<style>{style}</style></head><body><h1>{report_date} 일일 보고서</h1>"
+)
+CLOSING = "</body></html>"
+
+
+def _row(*cells: str, tag: str = "td") -> str:
+    return "<tr>" + "".join(f"<{tag}>{cell}</{tag}>" for cell in cells) + "</tr>"
+
+
+def _table(title: str, headings: list[str], body: str) -> str:
+    return f"<h2>{title}</h2><table>{_row(*headings, tag='th')}{body}</table>"
+
+
+def _figures(title: str, cells: dict[str, str]) -> str:
+    return _table(title, list(cells), _row(*cells.values()))
+
+
+SHOP_FIGURES = _figures(
+    "쇼핑몰",
+    {
+        "주문": "{shop_order_count}건",
+        "광고 구매 대비": "{gap}건",
+        "매출": "₩{shop_revenue}",
+        "객단가": "₩{shop_aov}",
+        "실제 ROAS": "{shop_roas}x",
+    },
+)
+AD_FIGURES = _figures(
+    "광고",
+    {
+        "광고비": "₩{spend}",
+        "ROAS": "{ad_roas}x ({band})",
+        "구매": "{ad_purchases}건",
+        "장바구니": "{add_to_cart}건",
+        "CPA": "₩{ad_cpa}",
+        "클릭": "{clicks}",
+        "CTR": "{ctr}%",
+    },
+)
+CAMPAIGN_CELLS = {
+    "캠페인": "{name}",
+    "지출": "{spend_text}",
+    "ROAS": "{roas}x ({band})",
+    "구매": "{purchases_text}",
+    "CPA": "{cpa_text}",
+    "노출": "{impressions}",
+    "CTR": "{ctr_text}",
+}
+
+
+def _paragraph(label: str, column: str) -> Column:
+    return render(f"<p><b>{label}</b> {{text}}</p>", text=non_blank(escape_html(column)))
+
+
+def _list(label: str, column: str, item: Callable[[Column], Column]) -> Column:
+    items = join_each(column, lambda entry: render("<li>{item}</li>", item=item(entry)), "")
+    return render(f"<h4>{label}</h4><ol>{{items}}</ol>", items=non_blank(items))
+
+
+def _titled(title: str, detail: str) -> Callable[[Column], Column]:
+    return lambda entry: render("<b>{a}</b> {b}", a=escape_html(entry[title]), b=escape_html(entry[detail]))
+
+
+def _product(product: Column) -> Column:
+    return render(
+        "{name} ₩{price} {discount} · 리뷰 {reviews}개 ({score}점)",
+        name=escape_html(product["name"]),
+        price=grouped(product["price"]),
+        discount=discount_tag(product["sale_rate"]),
+        reviews=grouped(product["review_count"]),
+        score=shortest_decimal(product["review_score"]),
+    )
+
+
+def _overview() -> Column:
+    commentary = F.concat_ws(
+        "",
+        _paragraph("총평", "overall_assessment"),
+        _list("이번 주 흐름", "weekly_trends", _titled("title", "description")),
+        _list("실행 항목", "action_items", _titled("action", "reason")),
+        _list("최적화 제안", "optimization_suggestions", escape_html),
+    )
+    return F.concat_ws(
+        "\n",
+        render("<p>{line}</p>", line=summary_line()),
+        F.when(F.col("has_shop"), describe(SHOP_FIGURES, gap=F.format_string("%+,d", order_gap()))),
+        describe(AD_FIGURES, band=roas_band(F.col("ad_roas")), ctr=fixed_decimals("ctr", 2)),
+        render("<h2>분석</h2>{text}", text=non_blank(commentary)),
+    )
+
+
+def _entries(campaigns: DataFrame, lists: DataFrame, analyses: DataFrame) -> DataFrame:
+    """The ``html`` of every campaign row and competitor block."""
+    campaign = describe(_row(*CAMPAIGN_CELLS.values()), name=escape_html("campaign_name"), band=roas_band(F.col("roas")))
+    brand = F.concat_ws(
+        "",
+        render("<h3>{name}</h3>", name=escape_html("brand")),
+        _paragraph("핵심", "highlight"),
+        _list("인기 상품", "best_sellers", _product),
+        _list("신상품", "new_products", _product),
+        _paragraph("강점", "strength"),
+        _paragraph("우리의 기회", "gap"),
+        _paragraph("추천 조치", "immediate_action"),
+        _list("눈여겨볼 상품", "benchmark_products", _titled("name", "reason")),
+    )
+    rows = format_metrics(campaigns).select(
+        "report_date", F.lit("campaigns").alias("section"), "spend", "seq", campaign.alias("html")
+    )
+    blocks = lists.join(analyses, SNAPSHOT_KEY, "full").select(
+        *SNAPSHOT_KEY, F.lit("brands").alias("section"), brand.alias("html")
+    )
+    return rows.unionByName(blocks, allowMissingColumns=True)
+
+
+def report_documents(
+    stats: DataFrame,
+    campaigns: DataFrame,
+    briefings: DataFrame,
+    lists: DataFrame,
+    analyses: DataFrame,
+    entries_per_page: int = ENTRIES_PER_PAGE,
+) -> DataFrame:
+    """One ``document`` per day with its figures, commentary, campaign table and competitor section.
+
+    A day with more than ``entries_per_page`` campaigns or brands continues on linked pages, so nothing
+    is left out and no task has to hold an unbounded document.
+    """
+    entries = _entries(campaigns, lists, analyses)
+    numbered = number_rows(entries, [*by_spend(), "brand"], within=["report_date", "section"])
+    page = (F.floor((F.col("rank") - 1) / entries_per_page) + 1).cast("int").alias("page")
+
+    def section(name: str) -> list[Column]:
+        html = F.when(F.col("section") == name, F.col("html"))
+        joined = non_blank(F.array_join(collect_in_order(html, "rank"), "\n"))
+        return [F.count(html).alias(name), joined.alias(f"{name}_html")]
+
+    filled = numbered.groupBy("report_date", page).agg(*section("campaigns"), *section("brands"))
+    lengths = filled.groupBy("report_date").agg(F.max("page").alias("pages"))
+    days = stats.join(briefings, "report_date", "left").select("report_date", _overview().alias("overview"))
+    days = days.join(lengths, "report_date", "left").fillna(1, ["pages"])
+    pages = days.withColumn("page", F.explode(F.sequence(F.lit(1), "pages"))).join(filled, ["report_date", "page"], "left")
+
+    number = F.col("page")
+    document = F.concat_ws(
+        "\n",
+        render(OPENING, style=F.lit(STYLE)),
+        F.when(number == 1, F.col("overview")),
+        render(_table("캠페인", list(CAMPAIGN_CELLS), "{campaigns_html}")),
+        render("<h2>경쟁사</h2>{brands_html}"),
+        F.when(number < F.col("pages"), render('<p><a href="{next}">다음 쪽</a></p>', next=_file_name(number + 1))),
+        F.lit(CLOSING),
+    )
+    return pages.fillna(0, ["campaigns", "brands"]).select(
+        "report_date", "page", _file_name(number).alias("file_name"), "campaigns", "brands", document.alias("document")
+    )
+
+
+def _file_name(page: Column) -> Column:
+    return F.concat(F.concat_ws("_", render("report_{report_date}"), F.when(page > 1, page.cast("string"))), F.lit(".html"))

@@ -1,0 +1,279 @@
+"""The order desk's work: current orders, their lines, the shipping backlog and staff memos.
+
+An order is extracted many times as its status changes, and only its row with the highest ``seq`` counts.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.dates import iso_day, iso_minute, leading_date, within
+from storetally.functions.numbers import or_zero
+from storetally.functions.orders import (
+    AWAITING_SHIPMENT,
+    active_memos,
+    first_delivery,
+    item_qty,
+    option_string,
+    order_items,
+    payment_method,
+    status_label,
+    total_qty,
+)
+from storetally.functions.products import product_family
+from storetally.functions.text import or_blank
+from storetally.operators.ranking import top_rows
+
+# The order fields that are repeated on each of its lines, under the names that lines use.
+LINE_HEADER = {
+    "orderer": "orderer_name",
+    "receiver": "receiver_name",
+    "phone": "receiver_phone",
+    "address": "receiver_address",
+    "channel": "sale_channel_name",
+    "status": "section_status_cd",
+}
+AMOUNTS = {
+    "paid": "payment_price",
+    "goods": "payment_info.total_price",
+    "delivery_fee": "payment_info.total_delivery_price",
+    "discount": "payment_info.total_discount_price",
+}
+
+
+def current_orders(orders: DataFrame, columns: Sequence[Column | str], where: Column | None = None) -> DataFrame:
+    """``order_no`` and the given columns from each order's latest row, if that row meets the condition.
+
+    The condition cannot be a filter up front, since a newer row that fails it must still replace an
+    older one that meets it. But such a row needs no values, so only its number is shuffled.
+    """
+    values = F.struct(*columns) if where is None else F.when(where, F.struct(*columns))
+    versions = orders.select("order_no", "seq", values.alias("values"))
+    latest = versions.groupBy("order_no").agg(F.max_by("values", "seq").alias("values"))
+    return latest.where(F.col("values").isNotNull()).select("order_no", "values.*")
+
+
+def _header(*names: str) -> list[Column]:
+    return [or_blank(LINE_HEADER[name]).alias(name) for name in names]
+
+
+def _amounts(*names: str) -> list[Column]:
+    return [or_zero(AMOUNTS[name]).alias(name) for name in names]
+
+
+def _order_day() -> Column:
+    return iso_day("order_date").alias("order_date")
+
+
+def _items() -> Column:
+    return order_items(F.col("order_section_list"))
+
+
+def _item_fields(item: Column, *separators: str) -> list[Column]:
+    return [
+        or_blank(item["prod_name"]).alias("product"),
+        option_string(item["option_info"], *separators).alias("option_name"),
+        item_qty(item).alias("qty"),
+        or_zero(item["item_price"]).alias("price"),
+    ]
+
+
+def _lines() -> Column:
+    return F.transform(_items(), lambda item, at: F.struct((at + 1).alias("line_no"), *_item_fields(item))).alias("lines")
+
+
+def _unnest(orders: DataFrame) -> DataFrame:
+    return orders.select("*", F.inline("lines")).drop("lines")
+
+
+def _is_waiting() -> Column:
+    return F.col("section_status_cd") == AWAITING_SHIPMENT
+
+
+def selects_order(tabs: Sequence[str] | None = None, first: date | None = None, last: date | None = None) -> Column:
+    """Whether an order row is in one of the status tabs and within the dates; each may be left out."""
+    in_range = within(leading_date("order_date"), first, last)
+    return in_range if tabs is None else in_range & F.col("section_status_cd").isin(*tabs)
+
+
+def flatten_order_items(orders: DataFrame, keep: Sequence[str] = (), status: str | None = None) -> DataFrame:
+    """One line per item of every order row, numbered across sections; ``status`` overrides the order's."""
+    lines = orders.select(
+        *keep, or_blank("order_no").alias("order_no"), _order_day(), *_header(*LINE_HEADER), F.inline(_lines())
+    )
+    return lines.withColumn("status", F.lit(status)) if status else lines
+
+
+def order_lines(
+    orders: DataFrame,
+    tabs: Sequence[str] | None = None,
+    first: date | None = None,
+    last: date | None = None,
+    header: Sequence[str] = tuple(LINE_HEADER),
+) -> DataFrame:
+    """The lines of the current orders in some status tabs and dates, with the chosen order fields."""
+    return _unnest(current_orders(orders, [_order_day(), *_header(*header), _lines()], selects_order(tabs, first, last)))
+
+
+def shipping_backlog(orders: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
+    """The lines awaiting shipment, each with the recipient of its order's first delivery."""
+    delivery = first_delivery(F.col("order_delivery_list"))
+    recipient = [
+        delivery["receiver"].alias("receiver"),
+        delivery["receiver_call"].alias("phone"),
+        delivery["zipcode"].alias("zipcode"),
+        delivery["address"].alias("address"),
+    ]
+    columns = [_order_day(), *_header("channel", "orderer"), *recipient, _lines()]
+    lines = _unnest(current_orders(orders, columns, selects_order([AWAITING_SHIPMENT], first, last)))
+    return lines.select("order_no", "line_no", *(name for name in lines.columns[1:] if name != "line_no"))
+
+
+def waiting_lines(orders: DataFrame) -> DataFrame:
+    """The lines awaiting shipment, without recipients."""
+    return order_lines(orders, [AWAITING_SHIPMENT], header=())
+
+
+def backlog_counts(lines: DataFrame) -> DataFrame:
+    """One row with the distinct orders and the lines of a backlog."""
+    return lines.agg(F.count_if(F.col("line_no") == 1).alias("total_orders"), F.count("*").alias("total_lines"))
+
+
+def backlog_by_family(lines: DataFrame) -> DataFrame:
+    """Waiting units, lines, orders and the oldest order date per product family."""
+    return lines.groupBy(product_family("product").alias("family")).agg(
+        F.sum("qty").alias("waiting_qty"),
+        F.count("*").alias("line_count"),
+        F.count_distinct("order_no").alias("order_count"),
+        F.min(leading_date("order_date")).alias("oldest_order"),
+    )
+
+
+def top_backlog_families(lines: DataFrame, limit: int = 5) -> DataFrame:
+    """The families with the most waiting units, each beside the size of the whole backlog."""
+    families = backlog_by_family(lines).select("family", "waiting_qty")
+    best = top_rows(families, [F.desc("waiting_qty"), "family"], limit)
+    totals = backlog_counts(lines).select(F.struct("*")).scalar()
+    return best.withColumn("totals", totals).select(*best.columns, "totals.*")
+
+
+def order_states(orders: DataFrame) -> DataFrame:
+    """Each order's size and whether it is ``waiting`` for shipment, on a table or a stream."""
+    items = _items()
+    return current_orders(
+        orders,
+        [
+            "seq",
+            _order_day(),
+            *_header("channel"),
+            F.size(items).cast("bigint").alias("line_count"),
+            total_qty(items).alias("waiting_qty"),
+            _is_waiting().eqNullSafe(True).alias("waiting"),
+        ],
+    )
+
+
+def waiting_orders(orders: DataFrame) -> DataFrame:
+    """One row per order awaiting shipment, with its lines and units."""
+    return order_states(orders).where("waiting").drop("waiting")
+
+
+def memo_order_details(orders: DataFrame) -> DataFrame:
+    """Every order with an active staff memo, with its amounts, recipient, items and memos."""
+    memos = active_memos(F.col("order_memos"))
+
+    def item_details(item: Column) -> Column:
+        return F.struct(
+            *_item_fields(item, ": ", " / "),
+            or_zero(item["base_item_price"]).alias("base_price"),
+            or_blank(item["image_url"]).alias("image_url"),
+            or_blank(item["order_section_item_no"]).alias("item_no"),
+        )
+
+    def memo_details(memo: Column) -> Column:
+        return F.struct(
+            or_blank(memo["memo"]).alias("memo"),
+            or_blank(memo["name"]).alias("author"),
+            iso_minute(memo["wtime"]).alias("written_at"),
+            F.coalesce(memo["is_done"], F.lit("N")).alias("is_done"),
+        )
+
+    columns = [
+        iso_minute("order_date").alias("ordered_at"),
+        *_header("orderer"),
+        or_blank("orderer_call").alias("orderer_call"),
+        status_label(F.col("section_status_cd")).alias("status_label"),
+        *_header("channel"),
+        *_amounts(*AMOUNTS),
+        payment_method(F.col("payment_info.payment_list")).alias("pay_method"),
+        *(value.alias(name) for name, value in first_delivery(F.col("order_delivery_list")).items()),
+        F.transform(_items(), item_details).alias("items"),
+        F.transform(memos, memo_details).alias("memos"),
+    ]
+    return current_orders(orders, columns, F.size(memos) > 0)
+
+
+def status_summary(orders: DataFrame) -> DataFrame:
+    """Orders, lines, units and paid amount under each status label."""
+    items = _items()
+    columns = ["section_status_cd", F.size(items).alias("lines"), total_qty(items).alias("qty"), *_amounts("paid")]
+    return (
+        current_orders(orders, columns)
+        .groupBy(status_label(F.col("section_status_cd")).alias("status_label"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.sum("lines").alias("line_count"),
+            F.sum("qty").alias("total_qty"),
+            F.sum("paid").alias("paid_amount"),
+        )
+    )
+
+
+def payment_method_mix(orders: DataFrame) -> DataFrame:
+    """Orders and amounts per sales channel and payment method."""
+    method = payment_method(F.col("payment_info.payment_list")).alias("pay_method")
+    return (
+        current_orders(orders, [*_header("channel"), method, *_amounts(*AMOUNTS)])
+        .groupBy("channel", "pay_method")
+        .agg(F.count("*").alias("order_count"), *(F.sum(name).alias(name) for name in AMOUNTS))
+    )
+
+
+def recent_orders(orders: DataFrame, limit: int = 1_000) -> DataFrame:
+    """The most recently placed orders, newest first."""
+    shown = [*_header("status", "channel", "orderer"), *_amounts("paid"), F.size(_items()).alias("line_count")]
+    current = current_orders(orders, [or_blank("order_date").alias("ordered_at"), *shown])
+    newest = top_rows(current, [F.desc("ordered_at"), F.desc("order_no")], limit)
+    return newest.withColumn("ordered_at", iso_minute("ordered_at"))
+
+
+def reconcile_orders(shop_orders: DataFrame, oms_orders: DataFrame) -> DataFrame:
+    """Compare the latest amount of each order number in the storefront and in order management.
+
+    Both sides go through one aggregate, which picks the latest versions and pairs them in one shuffle.
+    """
+    shop = shop_orders.select("order_no", F.col("seq").alias("shop"), or_zero("payment.payment_amount").alias("amount"))
+    oms = oms_orders.select(
+        "order_no", F.col("seq").alias("oms"), or_zero("payment_price").alias("amount"), "section_status_cd"
+    )
+    paired = (
+        shop.unionByName(oms, allowMissingColumns=True)
+        .where(F.col("order_no") != "")
+        .groupBy("order_no")
+        .agg(
+            F.max_by("amount", "shop").alias("shop_amount"),
+            F.max_by("amount", "oms").alias("oms_amount"),
+            F.max_by("section_status_cd", "oms").alias("oms_status"),
+            F.count("shop").alias("shop_rows"),
+            F.count("oms").alias("oms_rows"),
+        )
+    )
+    outcome = (
+        F.when(F.col("oms_rows") == 0, "shop_only")
+        .when(F.col("shop_rows") == 0, "oms_only")
+        .when(F.col("shop_amount") == F.col("oms_amount"), "match")
+        .otherwise("amount_differs")
+    )
+    return paired.select("order_no", outcome.alias("outcome"), *paired.columns[1:])

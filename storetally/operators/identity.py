@@ -1,0 +1,54 @@
+"""Linking the orders of one person whom the plain customer key splits into several."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.text import ascii_digits
+from storetally.operators.components import connected_components
+from storetally.operators.joins import join_lookup, measured
+from storetally.storage.scratch import materialize
+
+IDENTIFIERS = ["phone", "email", "member_code"]
+PROFILE = ["cust_key", *IDENTIFIERS]
+
+
+def identity_groups(bought: DataFrame) -> DataFrame:
+    """Group purchases that share a phone, email or member code, directly or through a chain of any length.
+
+    Phones compare by their digits and emails ignore case; an all-zero phone is a placeholder and links
+    nothing. Each purchase gets its group's lowest ``seq`` as ``group_id``, and the group's totals.
+    Purchases with equal contacts form one profile, so the graph has a node per profile, not per order.
+    """
+    digits = ascii_digits("phone")
+    rows = bought.select(
+        "seq",
+        "amount",
+        "cust_key",
+        F.when(F.col("phone").rlike("[1-9]"), digits).otherwise("").alias("phone"),
+        F.lower("email").alias("email"),
+        "member_code",
+    ).where((F.col("member_code") != "") | (F.col("email") != "") | (F.col("phone") != ""))
+    profiles = materialize(
+        rows.groupBy(*PROFILE).agg(
+            F.min("seq").alias("node"), F.count("*").alias("orders"), F.sum("amount").alias("amount")
+        )
+    )
+
+    linked = profiles.join(connected_components(_links(profiles)), "node", "left")
+    linked = materialize(linked.withColumn("component", F.coalesce("component", "node")))
+    groups = linked.groupBy("component").agg(
+        F.min("node").alias("group_id"),
+        F.sum("orders").alias("group_orders"),
+        F.sum("amount").alias("group_amount"),
+        F.count_distinct("cust_key").alias("group_keys"),
+    )
+    members = join_lookup(rows.drop("amount"), linked.select(*PROFILE, "component"), PROFILE, "seq")
+    return join_lookup(members, measured(groups), ["component"], "seq").select("seq", "cust_key", *groups.columns[1:])
+
+
+def _links(profiles: DataFrame) -> DataFrame:
+    """An edge from each profile to the first one with the same identifier: a star, never all pairs."""
+    mentions = profiles.unpivot("node", IDENTIFIERS, "kind", "value").where(F.col("value") != "")
+    firsts = mentions.groupBy("kind", "value").agg(F.min("node").alias("a"), F.count("*").alias("holders"))
+    shared = measured(firsts.where(F.col("holders") > 1).drop("holders"))
+    return join_lookup(mentions, shared, ["kind", "value"], "node").select("a", F.col("node").alias("b"))

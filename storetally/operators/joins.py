@@ -1,0 +1,55 @@
+"""Looking up one row per key for rows whose keys may be badly skewed."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storetally.operators.common import estimated_bytes
+from storetally.storage.scratch import checkpoint, materialize
+
+HOT_KEYS = 1_000
+HOT_KEY_SAMPLE = 0.01
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """The rows with a size to decide on: written out, unless even the estimate is small.
+
+    The estimate for an aggregate is about the size of its input, however few groups there are.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
+    """Join rows to a table that has at most one row per key.
+
+    A small table is broadcast. Otherwise the most frequent keys are found from a sample, and the rows
+    of each are split over a number of tasks in proportion to its share, by the hash of ``salt_by``.
+    The sample only decides where rows are joined, never the result.
+    """
+    keys = list(keys)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    if rows.isStreaming:
+        # A stream cannot be sampled ahead; its batch size limits the rows of one key instead.
+        return rows.join(lookup, keys, how)
+
+    hot = F.broadcast(checkpoint(_hot_keys(rows, keys)))
+    splits = F.coalesce("_splits", F.lit(1))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), splits))
+    copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
+    return salted.drop("_splits").join(copies.drop("_splits"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """At most ``HOT_KEYS`` keys, each with enough ``_splits`` to make its pieces a quarter of an average task."""
+    pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
+    sampled = counts.agg(F.sum("count")).scalar()
+    busiest = counts.orderBy(F.desc("count")).limit(HOT_KEYS)
+    return busiest.select(*keys, F.ceil(F.col("count") * pieces / sampled).alias("_splits"))

@@ -1,0 +1,151 @@
+"""Rankings and trends over order lines. Every status counts, cancelled lines too."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.dates import within, year_month
+from storetally.functions.products import SEASON_MONTHS, SEASON_NAMES, matches_keyword, product_code, season_of
+from storetally.operators.ranking import number_rows, top_per_group, top_rows
+
+ALL = "all"
+PERIOD = ["year", "season"]
+
+
+def best_first() -> list[Column]:
+    """The order of every product ranking: most units first, ties by name."""
+    return [F.desc("total_qty"), F.asc("product")]
+
+
+def _total_qty() -> Column:
+    return F.sum("qty").alias("total_qty")
+
+
+def _total_revenue() -> Column:
+    return F.sum(F.col("qty") * F.col("price")).alias("total_revenue")
+
+
+def _order_count() -> Column:
+    # Spark shuffles a distinct count by group and order number, which spreads a hot product.
+    return F.count_distinct("order_no").alias("order_count")
+
+
+def product_totals(sales: DataFrame) -> DataFrame:
+    """Units, distinct orders, revenue, and first and last sale for each product name."""
+    return sales.groupBy("product").agg(
+        _total_qty(),
+        _order_count(),
+        _total_revenue(),
+        F.min("order_date").alias("first_sale"),
+        F.max("order_date").alias("last_sale"),
+    )
+
+
+def filter_year_season(sales: DataFrame, year: int | None = None, season: str | None = None) -> DataFrame:
+    """The lines of a year and of a season, named in English or Korean. An unknown season sets no limit."""
+    if year:
+        sales = sales.where(within(F.col("order_date"), date(year, 1, 1), date(year, 12, 31)))
+    english = {korean: name for name, korean in SEASON_NAMES.items()}.get(season, season)
+    return sales.where(F.month("order_date").isin(*SEASON_MONTHS[english])) if english in SEASON_MONTHS else sales
+
+
+def top_products(sales: DataFrame, limit: int = 20, year: int | None = None, season: str | None = None) -> DataFrame:
+    """The best sellers of all time, or of one year or season."""
+    return top_rows(product_totals(filter_year_season(sales, year, season)), best_first(), limit)
+
+
+def top_products_per_year(sales: DataFrame, limit: int = 10) -> DataFrame:
+    """Each year's best sellers, beside the year's distinct orders over all products."""
+    dated = sales.withColumn("year", F.year("order_date")).dropna(subset=["year"])
+    best = top_per_group(dated.groupBy("year", "product").agg(_total_qty()), ["year"], best_first(), limit)
+    years = dated.groupBy("year").agg(_order_count().alias("year_orders"))
+    return best.join(F.broadcast(years), "year")
+
+
+def _periods(day: str) -> Column:
+    """The periods that a date belongs to; an undated line belongs to all time only."""
+    years, seasons = [F.lit(ALL), F.year(day).cast("string")], [F.lit(ALL), season_of(day)]
+    periods = [F.struct(year.alias("year"), season.alias("season")) for year in years for season in seasons]
+    return F.inline(F.when(F.isnull(day), F.array(periods[0])).otherwise(F.array(*periods)))
+
+
+def period_best_sellers(sales: DataFrame, limit: int) -> DataFrame:
+    """The best sellers for every ``year`` and ``season``, where either may be ``all``.
+
+    Lines are summed per product and month first, and only those sums are copied into their periods.
+    """
+    monthly = sales.groupBy("product", F.trunc("order_date", "month").alias("first_day")).agg(
+        _total_qty(), _total_revenue(), F.min("order_date").alias("first_sale"), F.max("order_date").alias("last_sale")
+    )
+    totals = (
+        monthly.select("*", _periods("first_day"))
+        .groupBy(*PERIOD, "product")
+        .agg(
+            F.sum("total_qty").alias("total_qty"),
+            F.sum("total_revenue").alias("total_revenue"),
+            F.min("first_sale").alias("first_sale"),
+            F.max("last_sale").alias("last_sale"),
+        )
+    )
+    return top_per_group(totals, PERIOD, best_first(), limit)
+
+
+def with_period_orders(best: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add ``order_count`` to :func:`period_best_sellers`, counting distinct orders for those products only.
+
+    ``best`` holds a fixed number of rows per calendar period, so it is safe to broadcast.
+    """
+    key = [*PERIOD, "product"]
+    lines = sales.join(F.broadcast(best.select("product").distinct()), "product", "left_semi")
+    listed = lines.select("product", "order_no", _periods("order_date")).join(F.broadcast(best), key, "left_semi")
+    return listed.groupBy(*key).agg(_order_count()).join(F.broadcast(best), key)
+
+
+def monthly_quantity_grid(sales: DataFrame) -> DataFrame:
+    """Units per month as ``m01`` to ``m12``, one row per year. A month without lines is null."""
+    month = F.month("order_date")
+    cells = (F.sum(F.when(month == number, F.col("qty"))).alias(f"m{number:02d}") for number in range(1, 13))
+    return sales.dropna(subset=["order_date"]).groupBy(F.year("order_date").alias("year")).agg(*cells, _total_qty())
+
+
+def monthly_trend(sales: DataFrame, keywords: Sequence[str] = ("",)) -> DataFrame:
+    """Units and distinct orders per month for the products that match each keyword; ``''`` matches all."""
+    hits = (F.when(matches_keyword(F.col("product"), keyword), keyword) for keyword in dict.fromkeys(keywords))
+    matched = sales.withColumn("keyword", F.explode(F.array(*hits))).dropna(subset=["keyword"])
+    trend = matched.groupBy("keyword", F.trunc("order_date", "month").alias("yearmonth"))
+    return trend.agg(_total_qty(), _order_count()).withColumn("yearmonth", year_month("yearmonth"))
+
+
+def product_code_totals(sales: DataFrame) -> DataFrame:
+    """Totals per product code, which brings a renamed product together under its best-selling name."""
+    code = product_code("product").alias("product_code")
+    names = sales.groupBy("product").agg(_total_qty(), _total_revenue())
+    totals = names.groupBy(code).agg(
+        F.min_by("product", F.struct(-F.col("total_qty"), "product")).alias("main_name"),
+        F.count("*").alias("name_count"),
+        F.sum("total_qty").alias("total_qty"),
+        F.sum("total_revenue").alias("total_revenue"),
+    )
+    return totals.join(sales.groupBy(code).agg(_order_count()), "product_code").select(
+        "product_code", "main_name", "name_count", "total_qty", "order_count", "total_revenue"
+    )
+
+
+def ranking_movement(before: DataFrame, after: DataFrame, limit: int = 20) -> DataFrame:
+    """The best sellers of one version of the sales table, with their units and rank in an earlier one."""
+    earlier = number_rows(before.groupBy("product").agg(_total_qty()), best_first(), "previous_rank")
+    best = top_products(after, limit).drop("first_sale", "last_sale")
+    moved = best.join(earlier.withColumnRenamed("total_qty", "previous_qty"), "product", "left")
+    return moved.select(*best.columns, "previous_qty", "previous_rank")
+
+
+def sales_coverage(sales: DataFrame) -> DataFrame:
+    """One row that says whether there are lines, how many, for which years and until when."""
+    return sales.agg(
+        (F.count("*") > 0).alias("has_sales"),
+        F.count("*").alias("sales_lines"),
+        F.sort_array(F.collect_set(F.year("order_date"))).alias("sales_years"),
+        F.max("order_date").alias("last_sale"),
+    )

@@ -1,0 +1,47 @@
+"""Top lists and row numbers that never sort an unbounded set in one task.
+
+Every ``order`` should end in a unique key, so that a retried task numbers ties the same way.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from storetally.storage.scratch import checkpoint
+
+Order = Sequence[Column | str]
+
+
+def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
+    """The first rows in an order, with ``rank`` from 1. Each task passes on only its own best."""
+    best = rows.orderBy(*order).limit(limit)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+
+
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
+    """Each group's first rows, with ``rank`` from 1.
+
+    For limits up to 1,000 Spark cuts every group inside each task before the shuffle
+    (``WindowGroupLimit``), so a hot group does not end up whole in one task.
+    """
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    others = (name for name in rows.columns if name not in keys)
+    return ranked.where(F.col("rank") <= limit).select(*keys, "rank", *others)
+
+
+def number_rows(rows: DataFrame, order: Order, name: str = "rank", within: Sequence[str] = ()) -> DataFrame:
+    """Number all rows from 1, or each group of non-null ``within`` keys, however large it is.
+
+    The rows are sorted in parallel ranges. A row's number is its place in its range plus the sizes of
+    the ranges before it; the checkpoint makes sure that both come from the same ranges.
+    """
+    ranges = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+    placed = checkpoint(ranges.withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}))
+
+    sizes = placed.groupBy(*within, "_range").agg(F.count("*").alias("_size"), F.max("_at").alias("_last"))
+    rows_so_far = F.sum("_size").over(Window.partitionBy(*within).orderBy("_range"))
+    shifts = sizes.select(*within, "_range", (rows_so_far - F.col("_last")).alias("_shift"))
+    # Without groups there is one shift per range. With them, no join key has more rows than one range.
+    shifted = placed.join(shifts if within else F.broadcast(shifts), [*within, "_range"])
+    return shifted.select(*rows.columns, (F.col("_at") + F.col("_shift")).alias(name))

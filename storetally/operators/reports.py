@@ -1,0 +1,132 @@
+"""What is said about each day: its summary line, digest, briefing and the record that a model comments on."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.ads import roas_band
+from storetally.functions.arrays import collect_in_order, or_empty
+from storetally.functions.dates import is_stale
+from storetally.functions.numbers import grouped, shortest_decimal, ungrouped
+from storetally.functions.text import non_blank, or_blank, render
+from storetally.operators.ads import top_campaigns, weekly_ad_trend
+from storetally.operators.analyses import latest_analysis
+from storetally.operators.daily import latest_stats, shop_figures_if_any
+
+DIGEST_CAMPAIGNS = 3
+CAMPAIGN_NAME_LENGTH = 20
+
+# The summary line's wording for a day with orders, with ad purchases only, and with neither.
+SUMMARY_LINES = {
+    "shop": (
+        "어제 {spend}원 광고비 집행 · 실제 주문 {shop_order_count}건 · 실제 매출 {shop_revenue}원 · "
+        "객단가 {shop_aov}원 · 광고 ROAS {ad_roas}x"
+    ),
+    "ads": (
+        "어제 {spend}원 광고비로 {ad_purchases}명이 구매했고, 1명당 {ad_cpa}원 들었으며, "
+        "광고비 대비 {ad_roas}배 매출 발생 (매출 {ad_revenue}원)"
+    ),
+    "clicks": "어제 {spend}원 광고비 집행 · 클릭수 {clicks}회",
+}
+
+# How the figures of days and campaigns read in a text.
+FIGURE_FORMATS = {
+    **dict.fromkeys(("spend", "cpa", "ad_cpa", "ad_revenue", "clicks", "impressions", "add_to_cart"), grouped),
+    **dict.fromkeys(("shop_order_count", "shop_revenue", "shop_aov"), grouped),
+    **dict.fromkeys(("purchases", "ad_purchases"), ungrouped),
+    **dict.fromkeys(("roas", "ad_roas", "shop_roas"), shortest_decimal),
+}
+
+
+def describe(template: str, **values: Column) -> Column:
+    """Fill a template like :func:`~storetally.functions.text.render`, with known figures in their usual format."""
+    figures = {name: show(name) for name, show in FIGURE_FORMATS.items() if f"{{{name}}}" in template}
+    return render(template, **{**figures, **values})
+
+
+def summary_basis() -> Column:
+    """The best evidence that a day has: shop orders, ad purchases or only clicks."""
+    return F.when(F.col("has_shop"), "shop").when(F.col("ad_purchases") > 0, "ads").otherwise("clicks")
+
+
+def summary_line() -> Column:
+    """A day in one sentence."""
+    basis = summary_basis()
+    return F.coalesce(*(F.when(basis == name, describe(wording)) for name, wording in SUMMARY_LINES.items()))
+
+
+def daily_summary_lines(stats: DataFrame) -> DataFrame:
+    """Each day's one-line summary and the ``basis`` that it rests on."""
+    return stats.select("report_date", summary_basis().alias("basis"), summary_line().alias("line"))
+
+
+def _headline_figures(stats: DataFrame) -> DataFrame:
+    band = roas_band(F.col("ad_roas")).alias("roas_band")
+    return stats.select("report_date", "spend", "ad_roas", band, "ad_purchases", "ad_cpa", *shop_figures_if_any())
+
+
+def top_campaign_lines(campaigns: DataFrame, limit: int, day_key: str = "report_date") -> DataFrame:
+    """Each day's ``top_campaigns`` as lines of text."""
+    line = describe("{name} / {spend}원 / ROAS {roas}x", name=F.substring("campaign_name", 1, CAMPAIGN_NAME_LENGTH))
+    lines = F.array_join(collect_in_order(line, "rank"), "\n")
+    return top_campaigns(campaigns, limit, day_key).groupBy(day_key).agg(lines.alias("top_campaigns"))
+
+
+def daily_digest(stats: DataFrame, campaigns: DataFrame, competitor_analyses: DataFrame) -> DataFrame:
+    """Each day's messenger digest and the values in it. Parts without data are left out."""
+    highlights = (
+        competitor_analyses.where(F.col("highlight") != "")
+        .groupBy("report_date")
+        .agg(F.max_by("highlight", "reply_id").alias("highlight"))
+    )
+    days = (
+        _headline_figures(stats)
+        .join(top_campaign_lines(campaigns, DIGEST_CAMPAIGNS), "report_date", "left")
+        .join(highlights, "report_date", "left")
+    )
+    digest = F.concat_ws(
+        "\n\n",
+        render("{report_date} 일일 브리핑"),
+        describe(
+            "■ 광고\n광고비 {spend}원 · ROAS {ad_roas}x ({roas_band})\n구매 {bought}건 · 구매당 비용 {ad_cpa}원",
+            bought=F.regexp_replace(shortest_decimal("ad_purchases"), r"\.0\z", ""),
+        ),
+        describe("■ 쇼핑몰\n주문 {shop_order_count}건 · 매출 {shop_revenue}원 · 객단가 {shop_aov}원"),
+        render("■ 지출 상위 캠페인\n{lines}", lines=non_blank("top_campaigns")),
+        render("■ 경쟁사\n{highlight}"),
+    )
+    return days.withColumns({"top_campaigns": or_blank("top_campaigns"), "digest": digest})
+
+
+def latest_briefing(stats: DataFrame, briefings: DataFrame, as_of: date) -> DataFrame:
+    """The latest day's figures and age with the latest commentary, which may be of another day."""
+    commentary = latest_analysis(briefings).select(
+        F.struct(F.col("report_date").alias("analysis_date"), "overall_assessment", "optimization_suggestions")
+    )
+    age = F.datediff(F.lit(as_of), "report_date")
+    day = _headline_figures(latest_stats(stats, 1)).withColumns({"age_days": age, "stale": is_stale(age)})
+    return day.withColumn("commentary", commentary.scalar()).select(*day.columns, "commentary.*")
+
+
+def analysis_context(stats: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """One record per day for a model to comment on: its figures, all its campaigns and the week so far."""
+    campaign = F.struct(F.col("campaign_name").alias("name"), "spend", "roas", "purchases", "clicks", "impressions", "ctr")
+    listed = campaigns.groupBy("report_date").agg(collect_in_order(campaign, "seq").alias("campaigns"))
+    weeks = (
+        weekly_ad_trend(stats.withColumnsRenamed({"ad_purchases": "purchases", "ad_roas": "roas"}))
+        .groupBy("report_date")
+        .agg(F.sort_array(F.collect_list(F.struct("ad_date", "spend", "purchases", "roas"))).alias("week"))
+    )
+    account = ("spend", "ad_roas", "ad_purchases", "ad_cpa", "clicks", "impressions", "ctr", "add_to_cart")
+    return (
+        stats.join(listed, "report_date", "left")
+        .join(weeks, "report_date", "left")
+        .select(
+            "report_date",
+            *account,
+            or_empty("campaigns").alias("campaigns"),
+            or_empty("week").alias("week"),
+            *shop_figures_if_any(),
+        )
+    )

@@ -1,0 +1,51 @@
+"""The log of daily runs. A day may be run again, and then its highest ``run_id`` counts."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from storetally.functions.dates import local_date
+from storetally.operators.common import first_per_key, latest_per_key
+from storetally.operators.joins import join_lookup
+
+
+def latest_runs(runs: DataFrame) -> DataFrame:
+    """The run that counts for each report day."""
+    return latest_per_key(runs, ["report_date"], "run_id")
+
+
+def split_reruns(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each day's first run, and all the later ones."""
+    firsts = first_per_key(runs, ["report_date"], "run_id")
+    return firsts, runs.join(firsts.select("run_id"), "run_id", "left_anti")
+
+
+def fetched_by(rows: DataFrame, runs: DataFrame, salt_by: str) -> DataFrame:
+    """The rows that the runs which count have fetched, each with its ``report_date``."""
+    counting = runs.groupBy("report_date").agg(F.max("run_id").alias("run_id"))
+    return join_lookup(rows, counting, ["run_id"], salt_by)
+
+
+def with_current_run(events: DataFrame, runs: DataFrame, instant: str) -> DataFrame:
+    """Add the ``run_id`` with the newest figures at each event's instant, or null before the first run.
+
+    Rerunning an older day does not displace a newer one. The run log, which grows only with the
+    calendar, becomes a row of back-to-back terms; an event meets just the terms that touch its day.
+    """
+
+    def day(moment: Column | str) -> Column:
+        return local_date(moment, "UTC")
+
+    in_time = Window.orderBy("started_at")
+    newest_so_far = F.max(F.struct("report_date", "run_id")).over(in_time)["run_id"]
+    terms = (
+        runs.withColumn("newest", newest_so_far)
+        .where(F.col("newest") == F.col("run_id"))
+        .select("run_id", F.col("started_at").alias("_from"), F.lead("started_at").over(in_time).alias("_until"))
+    )
+    term_days = terms.withColumn("_term_day", F.explode(F.sequence(day("_from"), day(F.coalesce("_until", "_from")))))
+
+    # The last term has no end, so later events look it up under its first day.
+    placed = events.withColumn("_day", F.least(day(instant), terms.agg(day(F.max("_from"))).scalar()))
+    moment, until = F.col(instant), F.col("_until")
+    holds = (F.col("_day") == F.col("_term_day")) & (F.col("_from") <= moment) & (until.isNull() | (moment < until))
+    return placed.join(term_days, holds, "left").select(*events.columns, "run_id")

@@ -1,0 +1,138 @@
+"""Building the product sales table from spreadsheet exports and from order extracts."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.dates import calendar_parts, leading_date, spreadsheet_date
+from storetally.functions.numbers import or_zero, whole_part
+from storetally.functions.products import product_code
+from storetally.functions.text import or_blank, strip
+from storetally.operators.common import first_per_key
+from storetally.operators.fulfilment import flatten_order_items
+from storetally.operators.joins import join_lookup, measured
+from storetally.sources import layouts
+
+LINE_COLUMNS = ["order_no", "order_date", "product", "option_name", "qty", "price", "status"]
+SALES_COLUMNS = [
+    "order_no",
+    "order_date",
+    "year",
+    "month",
+    "yearmonth",
+    "product",
+    "product_code",
+    "option_name",
+    "qty",
+    "price",
+    "status",
+]
+# Where a stored line came from: its extract and the order's row in it. Both are null for exported lines.
+ORIGIN_COLUMNS = ["extract_id", "seq"]
+
+
+def file_layouts(rows: DataFrame) -> DataFrame:
+    """Each export's ``header_row`` and the ``layout`` that the header's width implies."""
+    is_legacy = F.min_by(F.size("cells"), "row_no") >= layouts.LEGACY_FROM_WIDTH
+    return measured(
+        rows.groupBy("file_id").agg(
+            F.min("row_no").alias("header_row"), F.when(is_legacy, "legacy").otherwise("current").alias("layout")
+        )
+    )
+
+
+def map_layouts(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The data rows of all exports under common column names, still as text."""
+
+    def pick(positions: dict[str, int]) -> Column:
+        return F.struct(*(F.get("cells", positions[name]).alias(name) for name in LINE_COLUMNS))
+
+    both = rows.select("file_id", "row_no", pick(layouts.CURRENT).alias("current"), pick(layouts.LEGACY).alias("legacy"))
+    data_rows = join_lookup(both, files, ["file_id"], "row_no").where(F.col("row_no") != F.col("header_row"))
+    line = F.when(F.col("layout") == "legacy", F.col("legacy")).otherwise(F.col("current"))
+    return data_rows.withColumn("line", line).select("file_id", "row_no", "line.*")
+
+
+def coerce_sales_types(lines: DataFrame) -> DataFrame:
+    """Type the cells. An unreadable date becomes null, a quantity 1 and a price 0."""
+    return lines.withColumns(
+        {
+            "order_date": spreadsheet_date(F.col("order_date")),
+            "product": strip("product"),
+            "option_name": or_blank("option_name"),
+            "qty": F.coalesce(whole_part(F.col("qty")), F.lit(1)),
+            "price": or_zero(whole_part(F.col("price"))),
+            "status": or_blank("status"),
+        }
+    )
+
+
+def typed_export_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Every data row of the exports, typed but not yet filtered. ``files`` comes from :func:`file_layouts`."""
+    return coerce_sales_types(map_layouts(rows, files))
+
+
+def is_valid_line() -> Column:
+    """Whether a typed line has a date and a product."""
+    return F.col("order_date").isNotNull() & F.col("product").isNotNull()
+
+
+def dedup_sales_lines(lines: DataFrame) -> DataFrame:
+    """The first valid line for each order, product and option. Exports overlap, and the earlier file wins."""
+    valid = lines.where(is_valid_line())
+    return first_per_key(valid, ["order_no", "product", "option_name"], F.struct("file_id", "row_no"))
+
+
+def export_sales(rows: DataFrame) -> DataFrame:
+    """The cleaned and deduplicated lines of spreadsheet exports."""
+    return dedup_sales_lines(typed_export_lines(rows, file_layouts(rows))).select(*LINE_COLUMNS)
+
+
+def load_audit(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """What became of each file's typed lines, plus a total row with a null ``file_id``."""
+    seen = lines.select("file_id", F.lit(1).alias("seen"), is_valid_line().cast("int").alias("valid"))
+    kept = dedup_sales_lines(lines).select("file_id", F.lit(1).alias("kept"), "order_date")
+    # The row without a file keeps the total present when there are no files.
+    labels = files.select("file_id", (F.col("layout") == "legacy").alias("legacy"))
+    labels = labels.unionByName(files.sparkSession.range(1).select(), allowMissingColumns=True)
+    events = seen.unionByName(kept, allowMissingColumns=True).unionByName(labels, allowMissingColumns=True)
+
+    data_rows, valid_rows, kept_rows = (or_zero(F.sum(name)) for name in ("seen", "valid", "kept"))
+    is_file = F.grouping("file_id") == 0
+    audit = events.rollup("file_id").agg(
+        F.when(is_file & F.max("legacy"), "legacy").when(is_file, "current").alias("layout"),
+        data_rows.alias("data_rows"),
+        (data_rows - valid_rows).alias("invalid_rows"),
+        (valid_rows - kept_rows).alias("duplicate_rows"),
+        kept_rows.alias("kept_rows"),
+        F.min("order_date").alias("first_date"),
+        F.max("order_date").alias("last_date"),
+    )
+    return audit.where(F.col("file_id").isNull() == F.col("layout").isNull())
+
+
+def as_product_sales(lines: DataFrame) -> DataFrame:
+    """Lines in the shape of the stored table: with calendar parts, product code and origin."""
+    origin = (F.lit(None).cast("bigint").alias(name) for name in ORIGIN_COLUMNS if name not in lines.columns)
+    derived = lines.select("*", *calendar_parts("order_date"), product_code("product").alias("product_code"), *origin)
+    return derived.select(*SALES_COLUMNS, *ORIGIN_COLUMNS)
+
+
+def oms_lines_to_sales(orders: DataFrame) -> DataFrame:
+    """Every item of extracted orders as a row of the stored table. An impossible date becomes null."""
+    lines = flatten_order_items(orders, keep=ORIGIN_COLUMNS)
+    return as_product_sales(lines.withColumn("order_date", leading_date("order_date")))
+
+
+def apply_extracts(stored: DataFrame, extracted: DataFrame) -> DataFrame:
+    """Merge extracted lines into stored ones: each day keeps the lines of its newest extract.
+
+    Lines without a status or a date are never replaced. An order row that is already stored is
+    skipped, and an older extract loses to a newer stored one, so extracts may come in any order,
+    in pieces, or twice.
+    """
+    fresh = extracted.join(stored.select("seq").dropna(), "seq", "left_anti")
+    days = stored.select("order_date", "extract_id").union(extracted.select("order_date", "extract_id")).dropna()
+    # One row per calendar day, so safe to broadcast.
+    newest = F.broadcast(days.groupBy("order_date").agg(F.max("extract_id").alias("newest")))
+    survives = F.col("extract_id").eqNullSafe(F.col("newest")) | F.col("newest").isNull() | (or_blank("status") == "")
+    return stored.unionByName(fresh).join(newest, "order_date", "left").where(survives).select(*stored.columns)

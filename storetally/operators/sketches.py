@@ -1,0 +1,104 @@
+"""Estimates from small summaries, for questions whose exact answers need memory that grows with the data."""
+
+from collections.abc import Iterator, Sequence
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.dates import year_month
+from storetally.storage.scratch import checkpoint
+
+ALL = "all"
+# 2^16 registers: at most 64 KiB per summary, with a standard error of 0.4%.
+BUYER_SKETCH_BITS = 16
+# 2^12 registers: at most 4 KiB per product, with a standard error of 1.6%.
+ORDER_SKETCH_BITS = 12
+PERCENTS = (10, 25, 50, 75, 90, 99)
+
+
+def monthly_buyer_summaries(bought: DataFrame) -> DataFrame:
+    """Per ``month``: exact orders and revenue, and a HyperLogLog sketch of the buyers."""
+    months = bought.groupBy(F.trunc("order_date", "month").alias("month")).agg(
+        F.count("*").alias("order_count"),
+        F.sum("amount").alias("revenue"),
+        F.hll_sketch_agg("cust_key", BUYER_SKETCH_BITS).alias("buyers"),
+    )
+    return months.dropna(subset=["month"]).withColumn("month", year_month("month"))
+
+
+def buyers_by_period(summaries: DataFrame) -> DataFrame:
+    """Combine monthly summaries into months, years and ``all``, without going back to the orders."""
+    period = F.explode(F.array("month", F.substring("month", 1, 4), F.lit(ALL)))
+    return (
+        summaries.withColumn("period", period)
+        .groupBy("period")
+        .agg(
+            F.sum("order_count").alias("order_count"),
+            F.sum("revenue").alias("revenue"),
+            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyer_estimate"),
+        )
+    )
+
+
+def spend_quantiles(customers: DataFrame, percents: Sequence[int] = PERCENTS, accuracy: int = 2_000) -> DataFrame:
+    """Percentiles of lifetime spend for ``all`` and per order-count tier, within 1/``accuracy`` in rank."""
+    amounts = F.percentile_approx("total_amount", [percent / 100 for percent in percents], accuracy)
+    segments = customers.rollup("count_tier").agg(F.count("*").alias("customers"), amounts.alias("amounts"))
+    return segments.select("*", F.posexplode("amounts")).select(
+        F.coalesce("count_tier", F.lit(ALL)).alias("segment"),
+        F.get(F.lit(list(percents)), "pos").alias("percent"),
+        "customers",
+        F.col("col").alias("amount"),
+    )
+
+
+def running_product_totals(sales: DataFrame) -> DataFrame:
+    """Exact totals per product with an estimate of its distinct orders. Unlike a distinct count, it runs on a stream."""
+    # The sketch ignores empty text, so order numbers are hashed first.
+    order = F.when(F.col("order_no").isNotNull(), F.xxhash64("order_no"))
+    return sales.groupBy("product").agg(
+        F.sum("qty").alias("total_qty"),
+        F.sum(F.col("qty") * F.col("price")).alias("total_revenue"),
+        F.max("order_date").alias("last_sale"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(order, ORDER_SKETCH_BITS)).alias("order_estimate"),
+    )
+
+
+def best_sellers(sales: DataFrame, share: float = 0.01) -> DataFrame:
+    """The products with at least ``share`` of a year's units, in one pass with bounded memory.
+
+    Each task keeps a weighted Misra-Gries summary per year (Agarwal et al., "Mergeable summaries",
+    2012). An estimate is never too high, and too low by less than a quarter of ``share`` of the year's
+    units. So every product at ``share`` is reported, and none below three quarters of it.
+    """
+    counters = ceil(4 / share)
+    schema = pa.schema({"year": pa.int32(), "product": pa.string(), "qty": pa.int64()})
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary, dropped = schema.empty_table(), {}
+        for batch in batches:
+            rows = pa.concat_tables([summary, pa.Table.from_batches([batch]).cast(schema)])
+            sums = rows.group_by(["year", "product"], use_threads=False).aggregate([("qty", "sum")])
+            years, units = sums["year"].to_numpy(), sums["qty_sum"].to_numpy().copy()
+            for year in np.unique(years).tolist():
+                counted = units[years == year]
+                if len(counted) > counters:
+                    cut = np.minimum(counted, np.partition(counted, -counters - 1)[-counters - 1])
+                    units[years == year] -= cut
+                    dropped[year] = dropped.get(year, 0) + int(cut.sum())
+            summary = pa.table([sums["year"], sums["product"], units], schema=schema).filter(units > 0)
+        yield from summary.to_batches()
+        # The units taken off the counters go out under a null product, which keeps the year's total exact.
+        yield pa.record_batch([list(dropped), [None] * len(dropped), list(dropped.values())], schema=schema)
+
+    sold = sales.where(F.col("order_date").isNotNull() & (F.col("qty") > 0))
+    summaries = sold.select(F.year("order_date").alias("year"), "product", "qty").mapInArrow(
+        summarize, "year int, product string, qty bigint"
+    )
+    merged = checkpoint(summaries.groupBy("year", "product").agg(F.sum("qty").alias("qty_estimate")))
+    years = merged.groupBy("year").agg(F.sum("qty_estimate").alias("year_qty"))
+    reported = F.col("product").isNotNull() & (F.col("qty_estimate") >= F.col("year_qty") * 0.75 * share)
+    return merged.join(F.broadcast(years), "year").where(reported)

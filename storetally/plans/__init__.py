@@ -1,0 +1,26 @@
+"""Named queries, each a function of a session and the folder with the input tables.
+
+Queries that store something do so in a fresh scratch warehouse and return what they stored. Beside
+each module, a ``*_sql`` module states the same results in DuckDB SQL, which the tests compare against.
+"""
+
+from collections.abc import Callable
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+from storetally.plans import ads, chat, competitors, customers, daily, orders, pages, reports, sales
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+MODULES = (customers, sales, orders, pages, ads, daily, competitors, reports, chat)
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query by its name."""
+    return {
+        name: query
+        for module in MODULES
+        for name, query in getmembers(module, isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,0 +1,46 @@
+"""Queries about advertising."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from storetally.jobs.daily import replace_campaign_days
+from storetally.models.campaigns import campaign_response
+from storetally.operators import ads
+from storetally.operators.runs import split_reruns
+from storetally.shop import Shop
+from storetally.sources.tables import read_table
+from storetally.storage.warehouse import Warehouse
+
+
+def campaign_day_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the campaigns of each day's first run, then let the reruns replace their days."""
+    warehouse, rows = Warehouse.temporary(spark), read_table(spark, data_dir, "ad_campaign_rows")
+    for runs in split_reruns(read_table(spark, data_dir, "daily_runs")):
+        replace_campaign_days(rows, runs, warehouse)
+    return warehouse["campaigns"].read()
+
+
+def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each campaign's funnel from impressions to purchases, with its returns."""
+    return ads.campaign_funnel(Shop(spark, data_dir).campaigns)
+
+
+def top_campaigns_per_day(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+    """Rank and rate each day's campaigns with the highest spend."""
+    return ads.top_campaigns(Shop(spark, data_dir).campaigns, limit)
+
+
+def latest_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the latest day's campaign table as the report prints it."""
+    return ads.latest_campaigns(Shop(spark, data_dir).campaigns).select(
+        "rank", "report_date", "campaign_name", "spend", "roas", "spend_text", "purchases_text", "cpa_text", "ctr_text"
+    )
+
+
+def weekly_ad_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ad figures of the week so far for every report day."""
+    return ads.weekly_ad_trend(Shop(spark, data_dir).ad_days)
+
+
+def campaign_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each campaign's return on an extra won of daily spend."""
+    return campaign_response(Shop(spark, data_dir).campaigns)

@@ -1,0 +1,50 @@
+"""The results of the advertising queries in DuckDB SQL."""
+
+from storetally.plans.shared_sql import CAMPAIGNS, RUNS, band, commas, per, two_decimals
+
+WEEKS = """
+weeks AS (
+    SELECT d.report_date, ad.report_date AS ad_date, week_start, ad.spend, ad.purchases, ad.ad_roas AS roas
+    FROM (
+        SELECT report_date, if(isodow(report_date) = 7, report_date, date_trunc('week', report_date)::DATE) AS week_start
+        FROM days
+    ) d JOIN days ad ON ad.has_ads AND ad.report_date BETWEEN week_start AND d.report_date
+)"""
+
+CAMPAIGN_DAY_REPLACE = f"""
+WITH {RUNS}, {CAMPAIGNS}
+SELECT seq, report_date, campaign_name, spend, roas, purchases, cpa, clicks, impressions, ctr FROM campaigns"""
+
+CAMPAIGN_FUNNEL = f"""
+WITH {RUNS}, {CAMPAIGNS}, totals AS (
+    SELECT campaign_name, count(DISTINCT report_date) AS days, sum(spend) AS spend,
+        sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks, sum(add_to_cart) AS add_to_cart,
+        sum(checkouts) AS checkouts, sum(purchases) AS purchases, sum(purchase_value) AS purchase_value
+    FROM campaigns GROUP BY campaign_name
+)
+SELECT *, {two_decimals("purchase_value / spend")} AS roas, {per("spend", "purchases")} AS cpa, {band("roas")} AS roas_band
+FROM totals"""
+
+TOP_CAMPAIGNS_PER_DAY = f"""
+WITH {RUNS}, {CAMPAIGNS}
+SELECT report_date, row_number() OVER (PARTITION BY report_date ORDER BY spend DESC, seq)::INT AS rank,
+    campaign_name, spend, purchases, roas, {band("roas")} AS roas_band
+FROM campaigns QUALIFY rank <= 5"""
+
+LATEST_CAMPAIGNS = f"""
+WITH {RUNS}, {CAMPAIGNS}
+SELECT row_number() OVER (ORDER BY spend DESC, seq) AS rank, report_date, campaign_name, spend, roas,
+    '₩' || {commas("spend")} AS spend_text, if(purchases > 0, printf('%.0f건', purchases), '—') AS purchases_text,
+    if(purchases > 0, '₩' || {commas("cpa")}, '—') AS cpa_text, printf('%.2f%%', ctr) AS ctr_text
+FROM campaigns WHERE report_date = (SELECT max(report_date) FROM campaigns)"""
+
+WEEKLY_AD_TREND = f"WITH {RUNS}, {WEEKS} SELECT * FROM weeks"
+
+CAMPAIGN_RESPONSE_MODEL = f"""
+WITH {RUNS}, {CAMPAIGNS}, points AS (
+    SELECT campaign_name, sum(spend) AS x, sum(purchase_value) AS y FROM campaigns GROUP BY campaign_name, report_date
+)
+SELECT campaign_name, count(*) AS days, avg(x) AS mean_spend, avg(y) AS mean_value,
+    if(count(DISTINCT y) > 1, covar_pop(x, y) / var_pop(x), 0) AS marginal_roas,
+    if(count(DISTINCT y) > 1, corr(x, y) ** 2, NULL) AS r_squared
+FROM points GROUP BY campaign_name HAVING count(*) >= 7 AND count(DISTINCT x) > 1"""

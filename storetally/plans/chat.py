@@ -1,0 +1,57 @@
+"""Queries over the chat bot's request log."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from storetally.functions.chat import INTENT_RULES, IntentRules
+from storetally.jobs import chat as jobs
+from storetally.models.intents import suggest_intents
+from storetally.operators import answers, chat
+from storetally.shop import Shop
+from storetally.sources.tables import read_table
+from storetally.storage.warehouse import Warehouse
+
+TRAIN_BEFORE = datetime(2025, 4, 1, tzinfo=UTC)
+
+
+def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chat.extract_messages(chat.distinct_messages(read_table(spark, data_dir, "chat_messages")))
+
+
+def chat_message_routing(spark: SparkSession, data_dir: str, rules: IntentRules = INTENT_RULES) -> DataFrame:
+    """Check each request's sender and label its intent by keyword."""
+    routed = jobs.route_chat(Shop(spark, data_dir, intent_rules=rules), Warehouse.temporary(spark))
+    return routed.select("message_id", "user_id", "utterance", "route", "intent")
+
+
+def message_period_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag each question with the year and season that it asks about."""
+    return chat.tag_message_periods(_questions(spark, data_dir)).select("message_id", "year", "season", "period_label")
+
+
+def product_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each best-seller question with the top ten of its period."""
+    shop = Shop(spark, data_dir)
+    return answers.answer_product_questions(shop.questions, shop.table("stored_sales"))
+
+
+def metric_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer revenue and ad questions from the figures that were current when they were asked."""
+    shop = Shop(spark, data_dir)
+    return answers.answer_metric_questions(shop.questions, shop.table("daily_runs"), shop.run_stats)
+
+
+def chat_reply_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the reply text for every question of an allowed user."""
+    return jobs.answer_chat(Shop(spark, data_dir), Warehouse.temporary(spark))
+
+
+def chat_intent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the questions per day, route and intent."""
+    return chat.intent_counts(read_table(spark, data_dir, "chat_messages"), read_table(spark, data_dir, "allowed_users"))
+
+
+def chat_intent_model(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+    """Learn intents from keyword-labelled questions and suggest one for every question."""
+    return suggest_intents(chat.classify_messages(_questions(spark, data_dir)), train_before)

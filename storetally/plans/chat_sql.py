@@ -1,0 +1,85 @@
+"""The results of the chat queries in DuckDB SQL."""
+
+from storetally.plans.shared_sql import SEASON, STATS, band, json_object, shop_date, shortened, strip
+
+MESSAGES = f"""
+requests AS (
+    SELECT message_id, received_at, doc -> '$.userRequest.utterance' AS said, doc -> '$.userRequest.user.id' AS sender
+    FROM (SELECT *, {json_object("payload")} AS doc FROM (SELECT DISTINCT * FROM chat_messages))
+), messages AS (
+    SELECT message_id, received_at, {shop_date("(epoch_us(received_at) // 1000000)")} AS message_date,
+        if(json_type(sender) = 'VARCHAR', sender ->> '$', 'unknown') AS user_id, coalesce(said ->> '$', '') AS text,
+        if(json_type(said) = 'VARCHAR', {strip("text")}, '') AS utterance
+    FROM requests
+), periods AS (
+    SELECT message_id, nullif(regexp_extract(text, '20[0-9][0-9]'), '')::INT AS year,
+        CASE WHEN contains(text, '봄') THEN 'spring' WHEN contains(text, '여름') THEN 'summer'
+            WHEN contains(text, '가을') THEN 'fall' WHEN contains(text, '겨울') THEN 'winter'
+            ELSE [s FOR s IN ['spring', 'summer', 'fall', 'winter'] IF contains(text, s)][1] END AS season,
+        concat_ws(' ', year || '년', MAP(['spring', 'summer', 'fall', 'winter'], ['봄', '여름', '가을', '겨울'])[season])
+            AS period_label
+    FROM messages
+)"""
+
+ROUTED = f"""{MESSAGES},
+allowed AS (
+    SELECT {strip("user_id")} AS id FROM allowed_users WHERE id <> ''
+), routed AS (
+    SELECT *,
+        CASE WHEN NOT EXISTS (FROM allowed) THEN 'setup' WHEN user_id NOT IN (FROM allowed) THEN 'blocked'
+            WHEN utterance = '' THEN 'empty' ELSE 'answer' END AS route,
+        CASE WHEN regexp_matches(utterance, '재고|입고|출고|상품코드|창고') THEN 'stock'
+            WHEN regexp_matches(utterance, '배송 ?대기|발송 ?대기|아직 안 보낸|안보낸|미발송') THEN 'delivery'
+            WHEN regexp_matches(utterance, '베스트셀러|TOP 상품|탑 상품|시즌 인기|시즌별|연도별|잘 ?팔리는|인기 ?아이템'
+                || '|인기 ?상품|많이 ?팔린|판매 ?순위|어떤 ?상품|뭐가 ?잘') THEN 'products'
+            WHEN regexp_matches(utterance, '매출|주문|판매|결제|객단가|AOV|aov|몇건') THEN 'shop'
+            WHEN regexp_matches(utterance, '광고|ROAS|roas|로아스|CPA|cpa|캠페인|클릭|노출|CTR|ctr|전환') THEN 'ads'
+            WHEN regexp_matches(utterance, '경쟁|벤치마킹|트렌드') THEN 'competitor'
+            WHEN regexp_matches(utterance, '브리핑|요약|전체|리포트|보고|현황') THEN 'briefing'
+            ELSE 'free_form' END AS intent
+    FROM messages
+)"""
+
+CHAT_MESSAGE_ROUTING = f"WITH {ROUTED} SELECT message_id, user_id, utterance, route, intent FROM routed"
+
+CHAT_INTENT_COUNTS = f"WITH {ROUTED} SELECT message_date, route, intent, count(*) AS messages FROM routed GROUP BY ALL"
+
+MESSAGE_PERIOD_TAGS = f"WITH {MESSAGES} SELECT * FROM periods"
+
+PRODUCT_QUESTION_ANSWERS = f"""
+WITH {ROUTED}, questions AS (
+    SELECT periods.* FROM routed JOIN periods USING (message_id) WHERE route = 'answer' AND intent = 'products'
+), best AS (
+    SELECT year, season, product, sum(qty)::BIGINT AS total_qty, sum(qty * price)::BIGINT AS total_revenue,
+        row_number() OVER (PARTITION BY year, season ORDER BY sum(qty) DESC, product)::INT AS rank
+    FROM (SELECT DISTINCT year, season FROM questions)
+    JOIN stored_sales ON (year IS NULL OR year = year(order_date)) AND (season IS NULL OR season = {SEASON})
+    GROUP BY year, season, product QUALIFY rank <= 10
+)
+SELECT message_id, coalesce(rank, 0) AS rank, period_label, {shortened("product", 55)} AS short_name, total_qty, total_revenue,
+    (SELECT year(min(order_date))::INT FROM stored_sales) AS first_year,
+    (SELECT year(max(order_date))::INT FROM stored_sales) AS last_year
+FROM questions q LEFT JOIN best ON q.year IS NOT DISTINCT FROM best.year AND q.season IS NOT DISTINCT FROM best.season"""
+
+METRIC_QUESTION_ANSWERS = f"""
+WITH {ROUTED}, {STATS}, questions AS (
+    SELECT *, (
+        SELECT first(run_id ORDER BY report_date DESC, run_id DESC) FROM daily_runs WHERE started_at <= received_at
+    ) AS run_id
+    FROM routed WHERE route = 'answer' AND intent IN ('shop', 'ads')
+), judged AS (
+    SELECT *, (message_date - report_date)::INT AS age_days,
+        intent = 'shop' AND regexp_matches(utterance, '어제|오늘|최근|매출|주문') AND shop_revenue > 0 AS for_shop,
+        intent = 'ads' AND regexp_matches(utterance, 'ROAS|roas') AND NOT contains(utterance, '캠페인')
+            AND run_id IS NOT NULL AS for_ads
+    FROM questions LEFT JOIN run_stats USING (run_id)
+)
+SELECT message_id, intent,
+    CASE WHEN run_id IS NULL THEN 'no_data' WHEN for_shop OR for_ads THEN 'direct' ELSE 'needs_model' END AS outcome,
+    report_date, age_days, age_days >= 2 AS stale,
+    if(for_shop, shop_order_count, NULL) AS shop_order_count, if(for_shop, shop_revenue, NULL) AS shop_revenue,
+    if(for_shop, shop_aov, NULL) AS shop_aov, if(for_shop, shop_roas, NULL) AS shop_roas,
+    if(for_ads, spend, NULL) AS spend, if(for_ads, ad_roas, NULL) AS ad_roas,
+    if(for_ads, ad_purchases, NULL) AS ad_purchases, if(for_ads, ad_cpa, NULL) AS ad_cpa,
+    if(for_ads, {band("judged.ad_roas")}, NULL) AS roas_band
+FROM judged"""

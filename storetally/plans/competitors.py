@@ -1,0 +1,35 @@
+"""Queries about competitors."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from storetally.jobs.daily import replace_competitor_days
+from storetally.operators import competitors
+from storetally.operators.runs import split_reruns
+from storetally.shop import Shop
+from storetally.sources.tables import read_table
+from storetally.storage.warehouse import Warehouse
+
+
+def competitor_day_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the competitor lists of each day's first run, then let the reruns replace their days."""
+    warehouse, listings = Warehouse.temporary(spark), read_table(spark, data_dir, "competitor_listings")
+    for runs in split_reruns(read_table(spark, data_dir, "daily_runs")):
+        replace_competitor_days(listings, runs, warehouse)
+    return warehouse["competitor_products"].read()
+
+
+def competitor_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each competitor's latest lists with that day's analysis."""
+    shop = Shop(spark, data_dir)
+    return competitors.competitor_snapshot(shop.competitor_lists, shop.competitor_analyses)
+
+
+def competitor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each competitor's daily lists beside the shop's own figures."""
+    shop = Shop(spark, data_dir)
+    return competitors.competitor_comparison(shop.competitor_lists, shop.daily_stats)
+
+
+def competitor_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track the products that enter, leave or move in each competitor's best sellers."""
+    return competitors.list_changes(Shop(spark, data_dir).competitor_lists)

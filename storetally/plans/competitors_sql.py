@@ -1,0 +1,63 @@
+"""The results of the competitor queries in DuckDB SQL."""
+
+from storetally.plans.shared_sql import REPLIES, RUNS, STATS, commas
+
+PRODUCTS = """
+listings AS (
+    SELECT DISTINCT report_date, brand, sort_code, goods FROM competitor_listings JOIN days USING (run_id)
+), products AS (
+    SELECT report_date, brand, if(sort_code = 'POPULAR', 'best_seller', 'new_product') AS product_type, rank,
+        coalesce(item.goods_name, '') AS name, coalesce(nullif(item.normal_price, 0), item.price, 0) AS price,
+        coalesce(item.sale_rate, 0) AS sale_rate, coalesce(item.review_count, 0) AS review_count,
+        coalesce(item.review_score, 0) AS review_score
+    FROM (SELECT *, unnest(goods) AS item, generate_subscripts(goods, 1)::INT AS rank FROM listings)
+    WHERE rank <= CASE sort_code WHEN 'POPULAR' THEN 5 WHEN 'NEWEST' THEN 3 END
+)"""
+RANKED_LIST = "list(struct_pack(rank, name, price, sale_rate, review_count, review_score) ORDER BY rank)"
+
+COMPETITOR_DAY_REPLACE = f"WITH {RUNS}, {PRODUCTS} SELECT * FROM products"
+
+COMPETITOR_LATEST_SNAPSHOT = f"""
+WITH {RUNS}, {PRODUCTS}, {REPLIES}, latest AS (
+    SELECT brand, report_date,
+        coalesce({RANKED_LIST} FILTER (product_type = 'best_seller'), []) AS best_sellers,
+        coalesce({RANKED_LIST} FILTER (product_type = 'new_product'), []) AS new_products
+    FROM products GROUP BY brand, report_date QUALIFY report_date = max(report_date) OVER (PARTITION BY brand)
+)
+SELECT latest.*, highlight, strength, gap, immediate_action
+FROM latest LEFT JOIN competitor_analyses USING (brand, report_date)"""
+
+COMPETITOR_COMPARISON = f"""
+WITH {STATS}, {PRODUCTS}, texts AS (
+    SELECT report_date, brand,
+        string_agg(
+            rank || '. ' || name || ' / ' || {commas("price")} || '원 / 리뷰 ' || {commas("review_count")}
+                || '개 (' || review_score || '점)', chr(10) ORDER BY rank
+        ) FILTER (product_type = 'best_seller') AS best,
+        string_agg(name || '(' || {commas("price")} || '원)', ' · ' ORDER BY rank) FILTER (product_type = 'new_product')
+            AS newest
+    FROM products GROUP BY report_date, brand
+)
+SELECT report_date, brand, coalesce(best, '데이터 없음') AS best_sellers, coalesce(newest, '없음') AS new_products,
+    spend, ad_roas, shop_order_count, shop_revenue
+FROM (SELECT DISTINCT report_date, brand FROM listings)
+LEFT JOIN texts USING (report_date, brand) JOIN stats USING (report_date)"""
+
+COMPETITOR_LIST_CHANGES = f"""
+WITH {RUNS}, {PRODUCTS}, best AS (
+    SELECT report_date, brand, name, min(rank) AS rank, arg_min(price, rank) AS price
+    FROM products WHERE product_type = 'best_seller' AND name <> '' GROUP BY report_date, brand, name
+), steps AS (
+    SELECT report_date, brand, lag(report_date) OVER (PARTITION BY brand ORDER BY report_date) AS previous_date
+    FROM best GROUP BY report_date, brand QUALIFY previous_date IS NOT NULL
+), later AS (
+    SELECT * FROM steps JOIN best USING (report_date, brand)
+), earlier AS (
+    SELECT steps.*, name, rank AS previous_rank, price AS previous_price
+    FROM steps JOIN best ON best.brand = steps.brand AND best.report_date = previous_date
+)
+SELECT report_date, brand, name, previous_date,
+    CASE WHEN previous_rank IS NULL THEN 'entered' WHEN rank IS NULL THEN 'left'
+        ELSE ['up', 'same', 'down'][sign(rank - previous_rank) + 2] END AS movement,
+    rank, previous_rank, price, previous_price
+FROM later FULL JOIN earlier USING (report_date, brand, previous_date, name)"""

@@ -1,0 +1,136 @@
+"""Queries about customers."""
+
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from storetally.jobs import customers as jobs
+from storetally.models.repeat_buyers import score_repeat_buyers
+from storetally.models.segments import cluster_customers
+from storetally.operators import customer_lists, customer_trends, customers, sketches
+from storetally.operators.customer_lists import CustomerSearch
+from storetally.operators.identity import identity_groups
+from storetally.shop import Shop
+from storetally.sources.tables import read_table
+from storetally.storage.scratch import scratch_folder
+from storetally.storage.warehouse import Warehouse
+
+SAVED_SEARCHES = (
+    CustomerSearch("amount", text="김"),
+    CustomerSearch("amount", "40만원이상", "MARNO"),
+    CustomerSearch("count", "1회", "-12"),
+    CustomerSearch("count", "6회이상"),
+)
+YEAR_END = date(2024, 12, 31)
+QUARTER_END = date(2025, 3, 31)
+FIRST_LOAD_END = datetime(2025, 4, 1, tzinfo=UTC)
+
+
+def customer_summary_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the customer table from all orders: contacts, lifetime spend, first and last purchase, tiers."""
+    warehouse = Warehouse.temporary(spark)
+    jobs.rebuild_customers(read_table(spark, data_dir, "shop_orders"), warehouse)
+    return warehouse["customer_summary"].read()
+
+
+def customer_corrections_merge(spark: SparkSession, data_dir: str, first_load_end: datetime = FIRST_LOAD_END) -> DataFrame:
+    """Load the orders fetched up to a moment and merge the later ones, so each order counts once, as last edited."""
+    warehouse, orders = Warehouse.temporary(spark), read_table(spark, data_dir, "shop_orders")
+    jobs.merge_corrections(orders.where(F.col("fetched_at") < first_load_end), warehouse)
+    jobs.merge_corrections(orders.where(F.col("fetched_at") >= first_load_end), warehouse)
+    return warehouse["customer_summary"].read()
+
+
+def customer_csv_export(spark: SparkSession, data_dir: str, search: CustomerSearch | None = None) -> DataFrame:
+    """Export the customer list for spreadsheet programs and read it back."""
+    return jobs.export_customers_csv(Shop(spark, data_dir).customers, scratch_folder(spark, "export"), search)
+
+
+def payment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the orders under each meaning of "paid", and the paid ones without a customer."""
+    return customers.payment_coverage(read_table(spark, data_dir, "shop_orders"))
+
+
+def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each customer's paid orders as one list, in arrival order."""
+    return customers.order_history(Shop(spark, data_dir).purchases)
+
+
+def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each customer's paid orders as numbered rows, for histories too long for one list."""
+    return customers.order_sequence(Shop(spark, data_dir).purchases)
+
+
+def customer_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how customers divide over the spend tiers and the order-count tiers."""
+    return customers.tier_distribution(Shop(spark, data_dir).customers)
+
+
+def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the headline figures of the customer base."""
+    return customers.customer_kpis(Shop(spark, data_dir).customers)
+
+
+def customer_search(spark: SparkSession, data_dir: str, searches: Sequence[CustomerSearch] = SAVED_SEARCHES) -> DataFrame:
+    """Run searches by tier and by a piece of name, phone or email, and number the hits."""
+    return customer_lists.search_customers(Shop(spark, data_dir).customers, searches)
+
+
+def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all customers by lifetime spend."""
+    return customer_lists.public_columns(customer_lists.rank_customers(Shop(spark, data_dir).customers))
+
+
+def customer_sorted_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each customer's position by number of orders, by latest purchase and by name."""
+    listed = Shop(spark, data_dir).customers.select("cust_key", "name", "total_amount", "order_count", "last_order")
+    return customer_lists.with_positions(
+        listed, {"count_rank": F.desc("order_count"), "recency_rank": F.desc("last_order"), "name_rank": F.asc("name")}
+    )
+
+
+def customer_tier_migration(spark: SparkSession, data_dir: str, cutoff: date = YEAR_END) -> DataFrame:
+    """Show how customers have moved between spend tiers since a date."""
+    return customer_trends.tier_migration(Shop(spark, data_dir).purchases, cutoff)
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's first-time buyers through the later months."""
+    return customer_trends.cohort_retention(Shop(spark, data_dir).purchases)
+
+
+def customer_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each day's ad spend per new customer, and its revenue from new and returning ones."""
+    shop = Shop(spark, data_dir)
+    return customer_trends.acquisition_cost(shop.purchases, shop.ad_days)
+
+
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the orders that share a phone, email or member code into persons."""
+    return identity_groups(Shop(spark, data_dir).purchases)
+
+
+def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a small summary of each month's buyers, and estimate months, years and all time from those."""
+    table = Warehouse.temporary(spark)["monthly_buyers"]
+    table.upsert(sketches.monthly_buyer_summaries(Shop(spark, data_dir).purchases))
+    return sketches.buyers_by_period(table.read())
+
+
+def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate percentiles of lifetime spend, to check where the tiers are cut."""
+    return sketches.spend_quantiles(Shop(spark, data_dir).customers)
+
+
+def repeat_buyer_model(
+    spark: SparkSession, data_dir: str, train_at: date = YEAR_END, score_at: date = QUARTER_END
+) -> DataFrame:
+    """Score each customer's chance of buying again within 90 days, beside what then happened."""
+    return score_repeat_buyers(Shop(spark, data_dir).purchases, train_at, score_at)
+
+
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put customers into five learned segments."""
+    return cluster_customers(Shop(spark, data_dir).customers)

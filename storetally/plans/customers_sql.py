@@ -1,0 +1,121 @@
+"""The results of the customer queries in DuckDB SQL."""
+
+from storetally.plans.shared_sql import AMOUNT_TIER, CUSTOMERS, RUNS, customers_of, per
+
+CUSTOMER_SUMMARY_REBUILD = f"WITH {CUSTOMERS} SELECT * FROM customers"
+
+CUSTOMER_CORRECTIONS_MERGE = f"""
+WITH latest AS (
+    SELECT * FROM shop_orders QUALIFY coalesce(order_no, '') = '' OR seq = max(seq) OVER (PARTITION BY order_no)
+), {customers_of("latest")}
+SELECT * FROM customers"""
+
+CUSTOMER_CSV_EXPORT = f"""
+WITH {CUSTOMERS}
+SELECT name, phone, email, total_amount, order_count, first_order, last_order, amount_tier AS tier FROM customers"""
+
+PAYMENT_COVERAGE = f"""
+WITH {CUSTOMERS}
+SELECT count(*) AS all_orders,
+    count(*) FILTER (payment.payment_time > 0) AS with_payment_time,
+    count(*) FILTER (payment.payment_amount > 0) AS with_amount,
+    (SELECT count(*) FROM paid) AS paid_orders,
+    (SELECT coalesce(sum(amount), 0)::BIGINT FROM paid) AS paid_amount,
+    (SELECT count(*) FROM paid ANTI JOIN purchases USING (seq)) AS keyless_orders,
+    (SELECT coalesce(sum(amount), 0)::BIGINT FROM paid ANTI JOIN purchases USING (seq)) AS keyless_amount
+FROM shop_orders"""
+
+CUSTOMER_ORDER_HISTORY = f"""
+WITH {CUSTOMERS}
+SELECT cust_key, count(*) AS order_count, sum(amount)::BIGINT AS total_amount,
+    list(struct_pack(order_no := coalesce(order_no, ''), order_date, amount) ORDER BY seq) AS orders
+FROM purchases GROUP BY cust_key"""
+
+CUSTOMER_ORDER_SEQUENCE = f"""
+WITH {CUSTOMERS}
+SELECT cust_key, row_number() OVER (PARTITION BY cust_key ORDER BY seq) AS position,
+    coalesce(order_no, '') AS order_no, order_date, amount
+FROM purchases"""
+
+CUSTOMER_TIER_DISTRIBUTION = f"""
+WITH {CUSTOMERS}, tiers AS (
+    SELECT 'amount' AS dimension, unnest([1, 2, 3, 4, 5]) AS tier_no,
+        unnest(['10만원미만', '10-20만원', '20-30만원', '30-40만원', '40만원이상']) AS tier
+    UNION ALL SELECT 'count', unnest([1, 2, 3, 4, 5]), unnest(['1회', '2회', '3회', '4-5회', '6회이상'])
+)
+SELECT dimension, tier_no, tier, count(cust_key) AS customers,
+    printf('%.1f', count(cust_key) / greatest((SELECT count(*) FROM customers), 1) * 100)::DOUBLE AS share
+FROM tiers LEFT JOIN customers ON tier IN (amount_tier, count_tier) GROUP BY dimension, tier_no, tier"""
+
+CUSTOMER_KPIS = f"""
+WITH {CUSTOMERS}
+SELECT count(*) AS customers, coalesce(sum(total_amount), 0)::BIGINT AS revenue,
+    coalesce(sum(total_amount) // nullif(count(*), 0), 0)::BIGINT AS mean_spend,
+    count(*) FILTER (order_count >= 2) AS repeat_buyers, count(*) FILTER (total_amount >= 400000) AS top_buyers
+FROM customers"""
+
+CUSTOMER_SEARCH = f"""
+WITH {CUSTOMERS}, searches(search_no, tier, text) AS (
+    VALUES (1, NULL, '김'), (2, '40만원이상', 'marno'), (3, '1회', '-12'), (4, '6회이상', '')
+), hits AS (
+    SELECT *, regexp_replace(phone, '[^0-9]', '', 'g') AS digits
+    FROM searches JOIN customers ON (tier IS NULL OR tier IN (amount_tier, count_tier))
+        AND (contains(lower(name), text) OR contains(lower(email), text) OR contains(phone, text))
+)
+SELECT search_no,
+    row_number() OVER (PARTITION BY search_no ORDER BY if(search_no > 2, order_count, 0) DESC, total_amount DESC, cust_key)
+        AS rank,
+    cust_key, name,
+    CASE WHEN phone = '' THEN '-'
+        WHEN length(digits) = 11 THEN concat_ws('-', digits[1:3], digits[4:7], digits[8:11])
+        WHEN length(digits) = 10 THEN concat_ws('-', digits[1:3], digits[4:6], digits[7:10])
+        ELSE digits END AS phone_display,
+    email, total_amount, order_count
+FROM hits"""
+
+CUSTOMER_SPEND_RANKING = f"""
+WITH {CUSTOMERS}
+SELECT row_number() OVER (ORDER BY total_amount DESC, cust_key) AS rank, * EXCLUDE (cust_key, member_code)
+FROM customers"""
+
+CUSTOMER_SORTED_VIEWS = f"""
+WITH {CUSTOMERS}
+SELECT cust_key, name, total_amount, order_count, last_order,
+    row_number() OVER (ORDER BY order_count DESC, total_amount DESC, cust_key) AS count_rank,
+    row_number() OVER (ORDER BY last_order DESC NULLS LAST, total_amount DESC, cust_key) AS recency_rank,
+    row_number() OVER (ORDER BY name, total_amount DESC, cust_key) AS name_rank
+FROM customers"""
+
+CUSTOMER_TIER_MIGRATION = f"""
+WITH {CUSTOMERS}, spend AS (
+    SELECT sum(amount) FILTER (order_date <= DATE '2024-12-31') AS earlier, sum(amount) AS total
+    FROM purchases GROUP BY cust_key
+)
+SELECT if(earlier IS NULL, 'new', {AMOUNT_TIER.format("earlier")}) AS from_tier, {AMOUNT_TIER.format("total")} AS to_tier,
+    count(*) AS customers, sum(total - coalesce(earlier, 0))::BIGINT AS added_amount
+FROM spend GROUP BY ALL"""
+
+CUSTOMER_COHORT_RETENTION = f"""
+WITH {CUSTOMERS}, members AS (
+    SELECT cust_key, first_order, strftime(first_order, '%Y-%m') AS cohort,
+        count(*) OVER (PARTITION BY date_trunc('month', first_order)) AS cohort_size
+    FROM customers
+)
+SELECT cohort, date_diff('month', first_order, order_date)::INT AS months_after, cohort_size,
+    count(DISTINCT cust_key) AS active_customers, count(*) AS order_count, sum(amount)::BIGINT AS revenue,
+    count(DISTINCT cust_key) / cohort_size AS retention
+FROM purchases JOIN members USING (cust_key) WHERE order_date IS NOT NULL GROUP BY 1, 2, 3"""
+
+CUSTOMER_ACQUISITION_COST = f"""
+WITH {CUSTOMERS}, {RUNS}, visits AS (
+    SELECT cust_key, amount, order_date AS report_date, order_date = first_order AS is_new
+    FROM purchases JOIN customers USING (cust_key)
+), totals AS (
+    SELECT report_date, spend,
+        count(DISTINCT cust_key) FILTER (is_new) AS new_customers,
+        count(DISTINCT cust_key) FILTER (NOT is_new) AS returning_customers,
+        coalesce(sum(amount) FILTER (is_new), 0)::BIGINT AS new_revenue,
+        coalesce(sum(amount) FILTER (NOT is_new), 0)::BIGINT AS returning_revenue
+    FROM days LEFT JOIN visits USING (report_date) GROUP BY ALL
+)
+SELECT *, {per("spend", "new_customers")} AS cost_per_new_customer FROM totals"""

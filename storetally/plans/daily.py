@@ -1,0 +1,68 @@
+"""Queries about daily figures."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from storetally.jobs import daily as jobs
+from storetally.operators import daily
+from storetally.operators.runs import split_reruns
+from storetally.shop import Shop
+from storetally.sources.tables import read_table
+from storetally.storage.warehouse import Warehouse
+
+AS_OF = date(2025, 7, 2)
+
+
+def daily_briefing_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job for every report day, filling all five of its tables, and return the stats."""
+    warehouse = Warehouse.temporary(spark)
+    jobs.run_daily(jobs.DailySources.read(spark, data_dir), warehouse)
+    return warehouse["daily_stats"].read().drop("run_id", "ad_revenue", "has_shop", "created_at")
+
+
+def daily_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each day as its first run saw it, then let the reruns replace their days."""
+    warehouse, orders = Warehouse.temporary(spark), read_table(spark, data_dir, "shop_orders")
+    for runs in split_reruns(read_table(spark, data_dir, "daily_runs")):
+        jobs.apply_runs(runs, orders, warehouse)
+    ad_figures = ("spend", "ad_roas", "ad_purchases", "ad_cpa")
+    stats = warehouse["daily_stats"].read()
+    return stats.select("report_date", "run_id", *ad_figures, *daily.SHOP_FIGURES, "shop_roas", "created_at")
+
+
+def daily_stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the days that had a run, then fill in the shop figures of the days that were missed."""
+    warehouse, shop = Warehouse.temporary(spark), Shop(spark, data_dir)
+    jobs.upsert_daily_stats(shop.daily_stats, warehouse)
+    jobs.backfill_daily_stats(shop.table("shop_orders"), warehouse)
+    figures = ("has_ads", "has_shop", "spend", "ad_roas", "shop_order_count", "shop_revenue", "shop_roas")
+    return warehouse["daily_stats"].read().select("report_date", F.isnull("run_id").alias("backfilled"), *figures)
+
+
+def daily_shop_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give orders, revenue and average order value for every local day."""
+    return daily.daily_shop_stats(Shop(spark, data_dir).day_orders)
+
+
+def attribution_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each day's real orders with the purchases that the ad platform claims."""
+    return daily.attribution_gap(Shop(spark, data_dir).daily_stats)
+
+
+def late_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the orders that came after their day's run, to choose the days to rerun."""
+    shop = Shop(spark, data_dir)
+    return daily.late_orders(shop.table("daily_runs"), shop.day_orders)
+
+
+def recent_revenue_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days with revenue among the latest seven report days."""
+    return daily.recent_revenue_days(Shop(spark, data_dir).daily_stats)
+
+
+def data_availability(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Report which sales are on hand and how fresh the daily figures are."""
+    sales, runs = read_table(spark, data_dir, "stored_sales"), read_table(spark, data_dir, "daily_runs")
+    return daily.data_availability(sales, runs, as_of)

@@ -1,0 +1,66 @@
+"""The results of the queries about daily figures in DuckDB SQL."""
+
+from storetally.plans.shared_sql import DAY_ORDERS, RUNS, STATS, per, with_shop_figures
+
+DAILY_BRIEFING_RUN = f"""
+WITH {STATS}
+SELECT report_date, has_ads, spend, ad_roas, ad_purchases, ad_cpa, clicks, impressions, ctr, add_to_cart,
+    shop_order_count, shop_revenue, shop_aov, shop_roas
+FROM stats"""
+
+DAILY_STATS_UPSERT = f"""
+WITH {STATS}
+SELECT report_date, run_id, spend, ad_roas, ad_purchases, ad_cpa, shop_order_count, shop_revenue, shop_aov, shop_roas,
+    started_at AS created_at
+FROM run_stats WHERE run_id IN (SELECT run_id FROM days)"""
+
+DAILY_STATS_BACKFILL = f"""
+WITH {RUNS}, {DAY_ORDERS}, calendar AS (
+    SELECT report_date, run_id IS NULL AS backfilled, coalesce(has_ads, false) AS has_ads,
+        coalesce(spend, 0) AS spend, coalesce(ad_roas, 0) AS ad_roas
+    FROM (SELECT unnest(generate_series(min(report_date), max(report_date), INTERVAL 1 DAY))::DATE AS report_date FROM days)
+    LEFT JOIN days USING (report_date)
+)
+SELECT report_date, backfilled, has_ads, shop_order_count > 0 AS has_shop, spend, ad_roas,
+    shop_order_count, shop_revenue, shop_roas
+FROM ({with_shop_figures("calendar")})"""
+
+DAILY_SHOP_STATS = f"""
+WITH {DAY_ORDERS}
+SELECT report_date AS order_date, count(*) AS order_count, sum(amount)::BIGINT AS revenue,
+    {per("sum(amount)", "count(*)")}::BIGINT AS aov
+FROM day_orders GROUP BY report_date"""
+
+ATTRIBUTION_GAP = f"""
+WITH {STATS}
+SELECT report_date, shop_order_count, ad_purchases, shop_order_count - trunc(ad_purchases)::BIGINT AS gap,
+    ['below', 'equal', 'above'][sign(gap) + 2] AS direction
+FROM stats WHERE shop_order_count > 0"""
+
+LATE_ORDER_AUDIT = f"""
+WITH {RUNS}, {DAY_ORDERS}
+SELECT report_date, run_id, count(amount) AS order_count, coalesce(sum(amount), 0)::BIGINT AS revenue,
+    count(*) FILTER (fetched_at > started_at) AS late_orders,
+    coalesce(sum(amount) FILTER (fetched_at > started_at), 0)::BIGINT AS late_revenue,
+    max((epoch_us(fetched_at) - epoch_us(started_at)) // 3600000000) FILTER (fetched_at > started_at) AS max_delay_hours
+FROM days LEFT JOIN day_orders USING (report_date) GROUP BY report_date, run_id"""
+
+RECENT_REVENUE_DAYS = f"""
+WITH {STATS}, recent AS (
+    SELECT * FROM stats ORDER BY report_date DESC LIMIT 7
+), period AS (
+    SELECT count(*)::INT AS period_days,
+        if(count(*) = 1, max(report_date) || ' 하루', format('{{}} ~ {{}} ({{}}일간)', min(report_date), max(report_date), count(*)))
+            AS period_label
+    FROM recent
+)
+SELECT report_date, shop_order_count, shop_revenue, shop_aov,
+    (SELECT period_days FROM period) AS period_days, (SELECT period_label FROM period) AS period_label
+FROM recent WHERE shop_revenue > 0"""
+
+DATA_AVAILABILITY = """
+SELECT count(*) > 0 AS has_sales, count(*) AS sales_lines,
+    coalesce(list_sort(list(DISTINCT year(order_date)::INT) FILTER (order_date IS NOT NULL)), []) AS sales_years,
+    max(order_date) AS last_sale, (SELECT max(report_date) FROM daily_runs) AS last_report_date,
+    (SELECT coalesce(max(report_date) <= DATE '2025-07-02' - 2, false) FROM daily_runs) AS stale
+FROM stored_sales"""

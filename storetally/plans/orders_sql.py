@@ -1,0 +1,122 @@
+"""The results of the order desk's queries in DuckDB SQL."""
+
+from storetally.plans.shared_sql import OMS_ROWS, options, real_date, strip
+
+STATUS_LABEL = """CASE status
+    WHEN 'OSS01' THEN '상품준비중' WHEN 'OSS02' THEN '배송대기' WHEN 'OSS03' THEN '배송중' WHEN 'OSS04' THEN '배송완료'
+    WHEN 'OSS05' THEN '구매확정' WHEN 'OSS06' THEN '취소' WHEN 'OSS07' THEN '교환' WHEN 'OSS08' THEN '반품'
+    WHEN 'OSS09' THEN '환불' WHEN 'SHIPPED' THEN '배송중' WHEN 'PARTIAL_SHIPPED' THEN '부분배송'
+    WHEN 'PARTIAL_CANCEL' THEN '부분취소' WHEN 'PARTIAL_EXCHANGE' THEN '부분교환'
+    WHEN 'PARTIAL_CANCEL_RETURN' THEN '부분취소반품' WHEN 'PARTIAL_RETURN' THEN '부분반품' ELSE status END"""
+DELIVERY_ADDRESS = strip("coalesce(delivery.addr1, '') || ' ' || coalesce(delivery.addr2, '')")
+
+CURRENT_ORDERS = f"""{OMS_ROWS},
+current_orders AS (
+    SELECT *, left(coalesce(order_date, ''), 10) AS day, replace(left(coalesce(order_date, ''), 16), 'T', ' ') AS ordered_at,
+        coalesce(section_status_cd, '') AS status, coalesce(sale_channel_name, '') AS channel,
+        coalesce(orderer_name, '') AS orderer, order_delivery_list[1] AS delivery,
+        coalesce(payment_price, 0) AS paid, coalesce(payment_info.total_price, 0) AS goods,
+        coalesce(payment_info.total_delivery_price, 0) AS delivery_fee,
+        coalesce(payment_info.total_discount_price, 0) AS discount,
+        coalesce([m FOR m IN [
+            [d.easy.body_data.payment_method FOR d IN p.data IF d.easy.body_data.payment_method <> ''][1]
+            FOR p IN payment_info.payment_list
+        ] IF m IS NOT NULL][-1], '') AS pay_method
+    FROM oms_rows QUALIFY seq = max(seq) OVER (PARTITION BY order_no)
+), lines AS (
+    SELECT *, coalesce(item.prod_name, '') AS product, {options("item.option_info")} AS option_name,
+        coalesce(item.qty, 1) AS qty, coalesce(item.item_price, 0) AS price
+    FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1)::INT AS line_no FROM current_orders)
+), waiting AS (
+    SELECT *, if(product = '', '기타', left({strip("split_part(product, '[', 1)")}, 20)) AS family
+    FROM lines WHERE status = 'OSS02'
+)"""
+UNITS = "coalesce(list_sum([coalesce(i.qty, 1) FOR i IN items]), 0)"
+
+ORDER_LINES_EXPORT = f"""
+WITH {CURRENT_ORDERS}
+SELECT order_no, line_no, {real_date("day")} AS order_date, orderer, coalesce(receiver_name, '') AS receiver,
+    coalesce(receiver_phone, '') AS phone, coalesce(receiver_address, '') AS address,
+    channel, product, option_name, qty, price, status
+FROM lines WHERE {real_date("day")} BETWEEN DATE '2025-02-01' AND DATE '2025-06-30'"""
+
+SHIPPING_PICKING_LIST = f"""
+WITH {CURRENT_ORDERS}
+SELECT order_no, line_no, day AS order_date, channel, orderer, coalesce(delivery.receiver_name, '') AS receiver,
+    coalesce(delivery.receiver_call, '') AS phone, coalesce(delivery.zipcode, '') AS zipcode,
+    {DELIVERY_ADDRESS} AS address, product, option_name, qty, price
+FROM waiting"""
+
+ORDER_MEMO_REPORT = f"""
+WITH {CURRENT_ORDERS}, noted AS (
+    SELECT *, [m FOR m IN order_memos IF m.is_del IS DISTINCT FROM 'Y'] AS active FROM current_orders
+)
+SELECT order_no, ordered_at, orderer, coalesce(orderer_call, '') AS orderer_call, {STATUS_LABEL} AS status_label, channel,
+    paid, goods, delivery_fee, discount, pay_method, coalesce(delivery.receiver_name, '') AS receiver,
+    coalesce(delivery.receiver_call, '') AS receiver_call, coalesce(delivery.zipcode, '') AS zipcode,
+    {DELIVERY_ADDRESS} AS address, coalesce(delivery.memo, '') AS delivery_memo,
+    [struct_pack(
+        product := coalesce(i.prod_name, ''), option_name := {options("i.option_info", ": ", " / ")},
+        qty := coalesce(i.qty, 1), price := coalesce(i.item_price, 0), base_price := coalesce(i.base_item_price, 0),
+        image_url := coalesce(i.image_url, ''), item_no := coalesce(i.order_section_item_no, '')
+    ) FOR i IN noted.items] AS items,
+    [struct_pack(
+        memo := coalesce(m.memo, ''), author := coalesce(m.name, ''),
+        written_at := replace(left(coalesce(m.wtime, ''), 16), 'T', ' '), is_done := coalesce(m.is_done, 'N')
+    ) FOR m IN active] AS memos
+FROM noted WHERE len(active) > 0"""
+
+ORDER_STATUS_SUMMARY = f"""
+WITH {CURRENT_ORDERS}
+SELECT {STATUS_LABEL} AS status_label, count(*) AS order_count, sum(len(items))::BIGINT AS line_count,
+    sum({UNITS})::BIGINT AS total_qty, sum(paid)::BIGINT AS paid_amount
+FROM current_orders GROUP BY 1"""
+
+ORDER_LINES_BY_TAB = f"""
+WITH {CURRENT_ORDERS}
+SELECT status AS tab, order_no, line_no, day AS order_date, channel, product, option_name, qty, price
+FROM lines WHERE status IN ('OSS01', 'OSS02', 'OSS03', 'OSS04', 'OSS08')"""
+
+WAITING_ORDERS = f"""
+WITH {CURRENT_ORDERS}
+SELECT order_no, seq, day AS order_date, channel, len(items) AS line_count, {UNITS}::BIGINT AS waiting_qty
+FROM current_orders WHERE status = 'OSS02'"""
+
+BACKLOG_BY_FAMILY = f"""
+WITH {CURRENT_ORDERS}
+SELECT family, sum(qty)::BIGINT AS waiting_qty, count(*) AS line_count, count(DISTINCT order_no) AS order_count,
+    min({real_date("day")}) AS oldest_order
+FROM waiting GROUP BY family"""
+
+BACKLOG_TOP_FAMILIES = f"""
+WITH {CURRENT_ORDERS}
+SELECT row_number() OVER (ORDER BY sum(qty) DESC, family)::INT AS rank, family, sum(qty)::BIGINT AS waiting_qty,
+    (SELECT count(DISTINCT order_no) FROM waiting) AS total_orders, (SELECT count(*) FROM waiting) AS total_lines
+FROM waiting GROUP BY family QUALIFY rank <= 5"""
+
+RECENT_ORDERS = f"""
+WITH {CURRENT_ORDERS}
+SELECT row_number() OVER (ORDER BY coalesce(order_date, '') DESC, order_no DESC)::INT AS rank,
+    order_no, ordered_at, status, channel, orderer, paid, len(items)::INT AS line_count
+FROM current_orders QUALIFY rank <= 1000"""
+
+PAYMENT_METHOD_MIX = f"""
+WITH {CURRENT_ORDERS}
+SELECT channel, pay_method, count(*) AS order_count, sum(paid)::BIGINT AS paid, sum(goods)::BIGINT AS goods,
+    sum(delivery_fee)::BIGINT AS delivery_fee, sum(discount)::BIGINT AS discount
+FROM current_orders GROUP BY channel, pay_method"""
+
+SHOP_OMS_RECONCILIATION = """
+WITH shop AS (
+    SELECT order_no, coalesce(payment.payment_amount, 0) AS shop_amount, count(*) OVER versions AS copies
+    FROM shop_orders WHERE order_no <> '' WINDOW versions AS (PARTITION BY order_no) QUALIFY seq = max(seq) OVER versions
+), oms AS (
+    SELECT order_no, coalesce(payment_price, 0) AS oms_amount, section_status_cd, count(*) OVER versions AS copies
+    FROM oms_orders WHERE order_no <> '' WINDOW versions AS (PARTITION BY order_no) QUALIFY seq = max(seq) OVER versions
+)
+SELECT order_no,
+    CASE WHEN oms_amount IS NULL THEN 'shop_only' WHEN shop_amount IS NULL THEN 'oms_only'
+        WHEN shop_amount = oms_amount THEN 'match' ELSE 'amount_differs' END AS outcome,
+    shop_amount, oms_amount, section_status_cd AS oms_status,
+    coalesce(shop.copies, 0) AS shop_rows, coalesce(oms.copies, 0) AS oms_rows
+FROM shop FULL JOIN oms USING (order_no)"""

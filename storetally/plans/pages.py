@@ -1,0 +1,69 @@
+"""Queries over landed API responses."""
+
+from dataclasses import asdict
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from storetally.jobs.customers import export_customers_json, update_customers
+from storetally.jobs.ingest import ingest_pages
+from storetally.operators import ads
+from storetally.operators.crawls import crawl_completeness
+from storetally.sources import feeds, pages
+from storetally.sources.tables import read_table
+from storetally.storage.scratch import materialize, scratch_folder
+from storetally.storage.warehouse import Warehouse
+
+EXPORT_TIME = datetime(2025, 7, 2, 9, 0)
+
+
+def shop_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the storefront's responses as files and load them into a typed order table."""
+    landing = scratch_folder(spark, "landing")
+    pages.land_pages(read_table(spark, data_dir, "api_pages").where(F.col("feed") == pages.SHOP.name), landing)
+    return ingest_pages(pages.read_landed_pages(spark, landing), "shop", Warehouse.temporary(spark))
+
+
+def oms_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the order-management responses into a table of order lines."""
+    lines = ingest_pages(read_table(spark, data_dir, "api_pages"), "oms", Warehouse.temporary(spark))
+    return lines.select(
+        *feeds.ARRIVAL, "line_no", "order_no", "order_date", "status", "channel", "product", "option_name", "qty", "price"
+    )
+
+
+def ad_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the ad platform's responses into a table of typed figures."""
+    return ingest_pages(read_table(spark, data_dir, "api_pages"), "ads", Warehouse.temporary(spark))
+
+
+def listing_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load competitor listing responses into a table of ranked products."""
+    return ingest_pages(read_table(spark, data_dir, "api_pages"), "listing", Warehouse.temporary(spark))
+
+
+def landed_ad_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each day's account row and spending campaigns straight from the latest landed responses."""
+    decoded = pages.decode_pages(read_table(spark, data_dir, "api_pages"), pages.ADS)
+    return ads.landed_ad_days(materialize(feeds.scan_ad_insights(decoded))).select(
+        "report_date", "level", *feeds.ARRIVAL, "campaign_name", "spend", "roas", "purchases", "cpa"
+    )
+
+
+def crawl_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the order crawls that lost pages, and where each must resume."""
+    responses = read_table(spark, data_dir, "api_pages")
+    shop, oms = (pages.decode_pages(responses, feed.with_fields("order_no: string")) for feed in (pages.SHOP, pages.OMS))
+    return crawl_completeness(shop.unionByName(oms))
+
+
+def customer_json_export(spark: SparkSession, data_dir: str, run_time: datetime = EXPORT_TIME) -> DataFrame:
+    """Export the customers in the storefront's responses as JSON and read them back."""
+    return export_customers_json(read_table(spark, data_dir, "api_pages"), scratch_folder(spark, "export"), run_time)
+
+
+def customer_update_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the customer table from the complete crawls and report the result in one row."""
+    result = update_customers(read_table(spark, data_dir, "api_pages"), Warehouse.temporary(spark))
+    return spark.range(1).select(*(F.lit(value).cast("bigint").alias(name) for name, value in asdict(result).items()))

@@ -1,0 +1,114 @@
+"""The results of the queries over landed responses in DuckDB SQL."""
+
+from storetally.plans.shared_sql import ad_figures, customers_of, json_object, options, per, real_date, two_decimals
+
+RECORDS = f"""
+parsed AS (
+    SELECT *, {json_object("body")} AS doc FROM api_pages
+), responses AS (
+    SELECT *, if(feed = 'ads', doc -> '$.data', doc -> '$.data.list') AS list, (doc -> '$.code')::TEXT AS code,
+        coalesce(json_type(list) = 'ARRAY' AND (feed <> 'shop' OR code = '200'), false) AS usable
+    FROM parsed
+), winners AS (
+    SELECT *, list::JSON[] AS entries FROM responses WHERE usable
+    QUALIFY page_id = max(page_id) OVER (PARTITION BY feed, crawl_id, page_no)
+), records AS (
+    SELECT feed, crawl_id, page_no, generate_subscripts(entries, 1)::INT AS position, unnest(entries) AS record FROM winners
+)"""
+
+LANDED_ORDERS = """
+landed_orders AS (
+    SELECT crawl_id, page_no, position, [crawl_id, page_no, position] AS seq,
+        record ->> 'order_no' AS order_no, try_cast(record ->> 'order_time' AS BIGINT) AS order_time,
+        from_json(record -> 'payment', '{"payment_time": "BIGINT", "payment_amount": "BIGINT"}') AS payment,
+        from_json(record -> 'orderer', '{"name": "TEXT", "call": "TEXT", "email": "TEXT", "member_code": "TEXT"}') AS orderer
+    FROM records WHERE feed = 'shop'
+)"""
+
+AD_RECORD = """{"date_start": "TEXT", "campaign_name": "TEXT", "spend": "TEXT", "impressions": "TEXT", "clicks": "TEXT",
+    "ctr": "TEXT", "actions": [{"action_type": "TEXT", "value": "TEXT"}],
+    "action_values": [{"action_type": "TEXT", "value": "TEXT"}]}"""
+
+INSIGHTS = f"""
+insights AS (
+    SELECT crawl_id, page_no, position, {real_date("ad.date_start")} AS ad_date, ad.campaign_name, {ad_figures("ad")}
+    FROM (SELECT *, from_json(record, '{AD_RECORD}') AS ad FROM records WHERE feed = 'ads')
+)"""
+
+CRAWLS = """
+classified AS (
+    SELECT *, if(feed = 'shop', 0, 1) AS first_page,
+        CASE WHEN doc IS NULL THEN 'malformed' WHEN code = '-7' THEN 'limited' WHEN usable THEN 'good' ELSE 'error' END AS class,
+        if(feed = 'shop', doc ->> '$.data.pagenation.total_page', doc ->> '$.data.pagenation.totalPage') AS total
+    FROM responses WHERE feed IN ('shop', 'oms')
+), counted AS (
+    SELECT feed, crawl_id, first_page,
+        count(*) FILTER (class = 'good') AS good, count(*) FILTER (class = 'limited') AS rate_limited,
+        count(*) FILTER (class = 'error') AS errors, count(*) FILTER (class = 'malformed') AS malformed,
+        arg_min(coalesce(try_cast(total AS BIGINT), 1), page_id) FILTER (class = 'good') AS expected_pages,
+        list(page_no) FILTER (class = 'good') AS fetched
+    FROM classified GROUP BY ALL
+), crawls AS (
+    SELECT * EXCLUDE (first_page, fetched, missing), len(missing) AS missing_pages,
+        if(good = 0, first_page, missing[1]) AS resume_page, coalesce(len(missing) = 0, false) AS complete
+    FROM (
+        SELECT *, [n FOR n IN range(first_page, first_page + expected_pages) IF NOT list_contains(fetched, n)] AS missing
+        FROM counted
+    )
+)"""
+
+SHOP_PAGES_INGEST = f"""
+WITH {RECORDS}, {LANDED_ORDERS}
+SELECT crawl_id, page_no, position, order_no, order_time, payment.payment_time, payment.payment_amount,
+    orderer.name, orderer.call AS phone, orderer.email, orderer.member_code
+FROM landed_orders"""
+
+OMS_PAGES_INGEST = f"""
+WITH {RECORDS}, nested AS (
+    SELECT *, json_extract(record, '$.orderSectionList[*].orderSectionItemList[*]') AS items FROM records WHERE feed = 'oms'
+), lines AS (
+    SELECT *, from_json(item -> 'optionInfo', '[{{"key": "TEXT", "value": "TEXT"}}]') AS pairs
+    FROM (SELECT *, generate_subscripts(items, 1)::INT AS line_no, unnest(items) AS item FROM nested)
+)
+SELECT crawl_id, page_no, position, line_no, coalesce(record ->> 'orderNo', '') AS order_no,
+    left(coalesce(record ->> 'orderDate', ''), 10) AS order_date, coalesce(record ->> 'sectionStatusCd', '') AS status,
+    coalesce(record ->> 'saleChannelName', '') AS channel, coalesce(item ->> 'prodName', '') AS product,
+    {options("pairs")} AS option_name, coalesce(try_cast(item ->> 'qty' AS BIGINT), 1) AS qty,
+    coalesce(try_cast(item ->> 'itemPrice' AS BIGINT), 0) AS price
+FROM lines"""
+
+AD_PAGES_INGEST = f"WITH {RECORDS}, {INSIGHTS} SELECT * FROM insights"
+
+LANDED_AD_DAYS = f"""
+WITH {RECORDS}, {INSIGHTS}, latest AS (
+    SELECT *, if(campaign_name IS NULL, 'account', 'campaign') AS level FROM insights WHERE ad_date IS NOT NULL
+    QUALIFY crawl_id = max(crawl_id) OVER (PARTITION BY ad_date, campaign_name IS NULL)
+)
+SELECT ad_date AS report_date, level, crawl_id, page_no, position, campaign_name, spend,
+    if(spend = 0, 0, {two_decimals("purchase_value / spend")}) AS roas, purchases, {per("spend", "purchases")} AS cpa
+FROM latest
+QUALIFY if(level = 'account', row_number() OVER (PARTITION BY ad_date, level ORDER BY page_no, position) = 1, spend > 0)"""
+
+LISTING_PAGES_INGEST = f"""
+WITH {RECORDS}
+SELECT crawl_id, page_no, position AS rank, coalesce(record ->> 'goodsName', '') AS name,
+    coalesce(nullif((record ->> 'normalPrice')::BIGINT, 0), (record ->> 'price')::BIGINT, 0) AS price,
+    coalesce((record ->> 'saleRate')::BIGINT, 0) AS sale_rate, coalesce((record ->> 'reviewCount')::BIGINT, 0) AS review_count,
+    coalesce((record ->> 'reviewScore')::DOUBLE, 0) AS review_score,
+    if(sale_rate = 0, '', '-' || sale_rate || '%') AS discount_tag
+FROM records WHERE feed = 'listing'"""
+
+CRAWL_COMPLETENESS_AUDIT = f"WITH {RECORDS}, {CRAWLS} SELECT * FROM crawls"
+
+CUSTOMER_JSON_EXPORT = f"""
+WITH {RECORDS}, {LANDED_ORDERS}, {customers_of("landed_orders")}
+SELECT * EXCLUDE (cust_key, member_code), '2025-07-02 09:00' AS updated_at FROM customers"""
+
+CUSTOMER_UPDATE_RUN = f"""
+WITH {RECORDS}, {LANDED_ORDERS}, {CRAWLS}, used AS (
+    SELECT * FROM landed_orders WHERE crawl_id IN (SELECT crawl_id FROM crawls WHERE feed = 'shop' AND complete)
+), {customers_of("used")}
+SELECT count(*) FILTER (complete) AS crawls_used, count(*) FILTER (NOT complete) AS crawls_rejected,
+    (SELECT count(*) FROM used) AS orders, (SELECT count(*) FROM customers) AS customers,
+    (SELECT coalesce(sum(total_amount), 0)::BIGINT FROM customers) AS total_amount
+FROM crawls WHERE feed = 'shop'"""

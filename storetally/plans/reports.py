@@ -1,0 +1,81 @@
+"""Queries that compose daily texts and read the model's commentary."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from storetally.jobs import daily as daily_jobs
+from storetally.jobs import reports as jobs
+from storetally.operators import analyses, reports
+from storetally.plans.daily import AS_OF
+from storetally.shop import Shop
+from storetally.sources.tables import read_table
+from storetally.storage.scratch import scratch_folder
+from storetally.storage.warehouse import Warehouse
+
+
+def _first_and_later(replies: DataFrame, kind: str, subject: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    of_kind = replies.where(F.col("kind") == kind)
+    firsts = of_kind.groupBy(*subject).agg(F.min("reply_id").alias("reply_id"))
+    return of_kind.join(firsts, "reply_id", "left_semi"), of_kind.join(firsts, "reply_id", "left_anti")
+
+
+def model_reply_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the JSON object from each model reply, and mark those beyond repair."""
+    return analyses.recover_replies(read_table(spark, data_dir, "model_replies"))
+
+
+def briefing_analysis_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each day's first briefing, then let the later replies replace it."""
+    warehouse = Warehouse.temporary(spark)
+    for replies in _first_and_later(read_table(spark, data_dir, "model_replies"), analyses.BRIEFING, ["report_date"]):
+        daily_jobs.upsert_briefing_analyses(replies, warehouse)
+    return daily_jobs.read_briefing_analyses(warehouse)
+
+
+def competitor_analysis_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the first analysis per day and brand, then let the later replies replace it."""
+    warehouse, logged = Warehouse.temporary(spark), read_table(spark, data_dir, "model_replies")
+    for replies in _first_and_later(logged, analyses.COMPETITOR, ["report_date", "brand"]):
+        daily_jobs.upsert_competitor_analyses(replies, warehouse)
+    return warehouse["competitor_analysis"].read()
+
+
+def analysis_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the single trends, actions, suggestions and benchmark products of all analyses."""
+    shop = Shop(spark, data_dir)
+    return analyses.analysis_items(shop.briefings, shop.competitor_analyses)
+
+
+def analysis_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the record that a model comments on for each day, and read it back."""
+    return jobs.export_analysis_context(Shop(spark, data_dir), scratch_folder(spark, "export"))
+
+
+def commentary_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compose the prompts that ask a model for each day's briefing and competitor commentary."""
+    return jobs.daily_prompts(Shop(spark, data_dir))
+
+
+def daily_summary_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each day in one line."""
+    return reports.daily_summary_lines(Shop(spark, data_dir).daily_stats)
+
+
+def daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compose each day's messenger digest."""
+    shop = Shop(spark, data_dir)
+    return reports.daily_digest(shop.daily_stats, shop.campaigns, shop.competitor_analyses)
+
+
+def latest_briefing(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Give the latest day's figures, their age and the latest commentary."""
+    shop = Shop(spark, data_dir)
+    return reports.latest_briefing(shop.daily_stats, shop.briefings, as_of)
+
+
+def daily_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write an HTML report for every day and return the documents."""
+    return jobs.write_reports(Shop(spark, data_dir), scratch_folder(spark, "export"))

@@ -1,0 +1,78 @@
+"""The results of the report and commentary queries in DuckDB SQL."""
+
+from storetally.plans.ads_sql import WEEKS
+from storetally.plans.shared_sql import CAMPAIGNS, REPLIES, SHOP_FIGURES_IF_ANY, STATS, band, commas
+
+MODEL_REPLY_RECOVERY = f"WITH {REPLIES} SELECT reply_id, kind, status, document FROM recovered"
+
+BRIEFING_ANALYSIS_UPSERT = f"WITH {REPLIES} SELECT * FROM briefings"
+
+COMPETITOR_ANALYSIS_UPSERT = f"WITH {REPLIES} SELECT * FROM competitor_analyses"
+
+
+def _entries(table: str, items: str) -> str:
+    return f"(SELECT *, generate_subscripts({items}, 1)::INT AS position, unnest({items}) AS entry FROM {table})"
+
+
+ANALYSIS_ITEMS = f"""
+WITH {REPLIES}, items(report_date, brand, item_type, position, item_no, title, detail) AS (
+    SELECT report_date, '', 'trend', position, entry.rank, entry.title, entry.description
+    FROM {_entries("briefings", "weekly_trends")}
+    UNION ALL SELECT report_date, '', 'action', position, entry.priority, entry.action, entry.reason
+    FROM {_entries("briefings", "action_items")}
+    UNION ALL SELECT report_date, '', 'suggestion', position, position, entry, ''
+    FROM {_entries("briefings", "optimization_suggestions")}
+    UNION ALL SELECT report_date, brand, 'benchmark', position, position, entry.name, entry.reason
+    FROM {_entries("competitor_analyses", "benchmark_products")}
+)
+SELECT * REPLACE (coalesce(title, '') AS title, coalesce(detail, '') AS detail) FROM items"""
+
+ANALYSIS_CONTEXT = f"""
+WITH {STATS}, {CAMPAIGNS}, {WEEKS}, listed AS (
+    SELECT report_date,
+        list(struct_pack(name := campaign_name, spend, roas, purchases, clicks, impressions, ctr) ORDER BY seq) AS entries
+    FROM campaigns GROUP BY report_date
+), trends AS (
+    SELECT report_date, list(struct_pack(ad_date, spend, purchases, roas) ORDER BY ad_date) AS entries
+    FROM weeks GROUP BY report_date
+)
+SELECT report_date, spend, ad_roas, ad_purchases, ad_cpa, clicks, impressions, ctr, add_to_cart,
+    coalesce(listed.entries, []) AS campaigns, coalesce(trends.entries, []) AS week, {SHOP_FIGURES_IF_ANY}
+FROM stats LEFT JOIN listed USING (report_date) LEFT JOIN trends USING (report_date)"""
+
+DAILY_SUMMARY_LINE = f"""
+WITH {STATS}
+SELECT report_date, CASE WHEN shop_order_count > 0 THEN 'shop' WHEN ad_purchases > 0 THEN 'ads' ELSE 'clicks' END AS basis,
+    '어제 ' || {commas("spend")} || CASE basis
+        WHEN 'shop' THEN '원 광고비 집행 · 실제 주문 ' || {commas("shop_order_count")} || '건 · 실제 매출 '
+            || {commas("shop_revenue")} || '원 · 객단가 ' || {commas("shop_aov")} || '원 · 광고 ROAS ' || ad_roas || 'x'
+        WHEN 'ads' THEN '원 광고비로 ' || printf('%.0f', ad_purchases) || '명이 구매했고, 1명당 ' || {commas("ad_cpa")}
+            || '원 들었으며, 광고비 대비 ' || ad_roas || '배 매출 발생 (매출 ' || {commas("purchase_value")} || '원)'
+        ELSE '원 광고비 집행 · 클릭수 ' || {commas("clicks")} || '회' END AS line
+FROM stats"""
+
+DAILY_DIGEST_VALUES = f"""
+WITH {STATS}, {CAMPAIGNS}, {REPLIES}, leaders AS (
+    SELECT report_date,
+        string_agg(
+            left(campaign_name, 20) || ' / ' || {commas("spend")} || '원 / ROAS ' || roas || 'x', chr(10)
+            ORDER BY spend DESC, seq
+        ) AS lines
+    FROM (SELECT * FROM campaigns QUALIFY row_number() OVER (PARTITION BY report_date ORDER BY spend DESC, seq) <= 3)
+    GROUP BY report_date
+), highlights AS (
+    SELECT report_date, arg_max(highlight, reply_id) AS highlight
+    FROM competitor_analyses WHERE highlight <> '' GROUP BY report_date
+)
+SELECT report_date, spend, ad_roas, {band("ad_roas")} AS roas_band, ad_purchases, ad_cpa, {SHOP_FIGURES_IF_ANY},
+    coalesce(lines, '') AS top_campaigns, highlight
+FROM stats LEFT JOIN leaders USING (report_date) LEFT JOIN highlights USING (report_date)"""
+
+LATEST_BRIEFING = f"""
+WITH {STATS}, {REPLIES}, commentary AS (
+    SELECT report_date AS analysis_date, overall_assessment, optimization_suggestions
+    FROM briefings ORDER BY report_date DESC LIMIT 1
+)
+SELECT report_date, spend, ad_roas, {band("ad_roas")} AS roas_band, ad_purchases, ad_cpa, {SHOP_FIGURES_IF_ANY},
+    (DATE '2025-07-02' - report_date)::INT AS age_days, age_days >= 2 AS stale, commentary.*
+FROM stats LEFT JOIN commentary ON true ORDER BY report_date DESC LIMIT 1"""

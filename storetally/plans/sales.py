@@ -1,0 +1,110 @@
+"""Queries about product sales."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from storetally.functions.text import truncate_text
+from storetally.jobs import sales as jobs
+from storetally.models.demand import forecast_demand
+from storetally.operators import products, sales_lines, sketches
+from storetally.operators.baskets import bought_together
+from storetally.shop import Shop
+from storetally.sources.tables import read_table
+from storetally.storage.warehouse import Warehouse
+
+WATCHED_KEYWORDS = ("", "denim", "티셔츠", "린넨%셔츠")
+
+
+def sales_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load spreadsheet exports of both layouts into one cleaned, deduplicated sales table."""
+    warehouse = Warehouse.temporary(spark)
+    jobs.load_exports(read_table(spark, data_dir, "export_rows"), warehouse)
+    return jobs.read_product_sales(warehouse)
+
+
+def sales_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load undecoded .xlsx exports into the sales table, skipping the unreadable ones."""
+    warehouse = Warehouse.temporary(spark)
+    jobs.load_workbooks(read_table(spark, data_dir, "export_workbooks"), warehouse)
+    return jobs.read_product_sales(warehouse)
+
+
+def sales_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every exported row as invalid, duplicate or kept, per file and overall."""
+    rows = read_table(spark, data_dir, "export_rows")
+    files = sales_lines.file_layouts(rows)
+    return sales_lines.load_audit(sales_lines.typed_export_lines(rows, files), files)
+
+
+def sales_refresh_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sales lines and replace each extracted day with its newest extract."""
+    warehouse = Warehouse.temporary(spark)
+    jobs.overwrite_product_sales(read_table(spark, data_dir, "stored_sales"), warehouse)
+    jobs.refresh_sales(read_table(spark, data_dir, "oms_orders"), warehouse)
+    return jobs.read_product_sales(warehouse)
+
+
+def top_products_all_time(spark: SparkSession, data_dir: str, limit: int = 30) -> DataFrame:
+    """Rank the best sellers of all exports."""
+    short_name = truncate_text(F.col("product"), 52).alias("short_name")
+    best = products.top_products(Shop(spark, data_dir).export_sales, limit)
+    return best.select("rank", "product", short_name, "total_qty", "order_count", "total_revenue")
+
+
+def top_products_per_year(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """Rank each year's best sellers in the exports, beside the year's orders."""
+    short_name = truncate_text(F.col("product"), 48).alias("short_name")
+    best = products.top_products_per_year(Shop(spark, data_dir).export_sales, limit)
+    return best.select("year", "rank", "product", short_name, "total_qty", "year_orders")
+
+
+def monthly_quantity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out the exports' units by year and month."""
+    return products.monthly_quantity_grid(Shop(spark, data_dir).export_sales)
+
+
+def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total every product of the stored sales."""
+    return products.product_totals(read_table(spark, data_dir, "stored_sales"))
+
+
+def top_products_by_season(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+    """Rank the best sellers for every year and season, and across them."""
+    sales = read_table(spark, data_dir, "stored_sales")
+    return products.with_period_orders(products.period_best_sellers(sales, limit), sales).select(
+        "year", "season", "rank", "product", "total_qty", "order_count", "total_revenue", "first_sale", "last_sale"
+    )
+
+
+def product_monthly_trend(spark: SparkSession, data_dir: str, keywords: Sequence[str] = WATCHED_KEYWORDS) -> DataFrame:
+    """Trace monthly units and orders for the products that match each keyword."""
+    return products.monthly_trend(read_table(spark, data_dir, "stored_sales"), keywords)
+
+
+def product_code_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sales by product code, so that a renamed product counts as one."""
+    return products.product_code_totals(read_table(spark, data_dir, "stored_sales"))
+
+
+def refreshed_product_ranking(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+    """Rank the best sellers after applying the order extracts, beside where they stood before."""
+    stored = sales_lines.as_product_sales(read_table(spark, data_dir, "stored_sales"))
+    extracted = sales_lines.oms_lines_to_sales(read_table(spark, data_dir, "oms_orders"))
+    return products.ranking_movement(stored, sales_lines.apply_extracts(stored, extracted), limit)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+    """Find the products most often ordered with each product."""
+    return bought_together(read_table(spark, data_dir, "stored_sales"), limit)
+
+
+def approx_best_sellers(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Find the products with at least a given share of a year's units, in bounded memory."""
+    return sketches.best_sellers(read_table(spark, data_dir, "stored_sales"), share)
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each product's units for the latest month from the months before it."""
+    return forecast_demand(read_table(spark, data_dir, "stored_sales"))

@@ -1,0 +1,133 @@
+"""The results of the product sales queries in DuckDB SQL."""
+
+from storetally.plans.shared_sql import OMS_ROWS, SEASON, options, real_date, shortened, strip
+
+PRODUCT_CODE = r"regexp_extract(product, '\[([A-Z][A-Z][\pL\pN_]*)\]', 1)"
+SALES_COLUMNS = f"""order_no, order_date, year(order_date)::INT AS year, month(order_date)::INT AS month,
+    strftime(order_date, '%Y-%m') AS yearmonth, product, {PRODUCT_CODE} AS product_code, option_name, qty, price, status"""
+TOTALS = """sum(qty)::BIGINT AS total_qty, count(DISTINCT order_no) AS order_count,
+    sum(qty * price)::BIGINT AS total_revenue"""
+SALE_DATES = "min(order_date) AS first_sale, max(order_date) AS last_sale"
+
+
+def _cell(current: int, legacy: int) -> str:
+    return f"cells[if(legacy, {legacy + 1}, {current + 1})]"
+
+
+def _whole(text: str) -> str:
+    return rf"try_cast(regexp_extract({text}, '^ *([+-]?\d+)(\.\d+)? *$', 1) AS BIGINT)"
+
+
+EXPORT_LINES = rf"""
+files AS (
+    SELECT file_id, min(row_no) AS header_row, arg_min(len(cells), row_no) >= 55 AS legacy FROM export_rows GROUP BY file_id
+), texts AS (
+    SELECT *, regexp_replace(left({_cell(36, 14)}, 10), '^(\d+)(?:/(\d+)/|\.(\d+)\.)', '\1-\2\3-') AS day
+    FROM export_rows JOIN files USING (file_id) WHERE row_no > header_row
+), typed AS (
+    SELECT file_id, row_no, {_cell(1, 0)} AS order_no, {real_date("day")} AS order_date,
+        {strip(_cell(17, 19))} AS product, coalesce({_cell(18, 20)}, '') AS option_name,
+        coalesce({_whole(_cell(16, 22))}, 1) AS qty, coalesce({_whole(_cell(19, 21))}, 0) AS price,
+        coalesce({_cell(2, 13)}, '') AS status
+    FROM texts
+), judged AS (
+    SELECT *, order_date IS NOT NULL AND product IS NOT NULL AS valid,
+        valid AND row_number() OVER (PARTITION BY valid, order_no, product, option_name ORDER BY file_id, row_no) = 1 AS kept
+    FROM typed
+), lines AS (
+    SELECT * FROM judged WHERE kept
+)"""
+
+REFRESHED = f"""{OMS_ROWS},
+extracted AS (
+    SELECT order_no, {real_date("left(order_date, 10)")} AS order_date, coalesce(item.prod_name, '') AS product,
+        {options("item.option_info")} AS option_name, coalesce(item.qty, 1) AS qty, coalesce(item.item_price, 0) AS price,
+        coalesce(section_status_cd, '') AS status, extract_id
+    FROM (SELECT *, unnest(items) AS item FROM oms_rows)
+), refreshed AS (
+    SELECT * FROM (SELECT *, NULL AS extract_id FROM stored_sales UNION ALL BY NAME SELECT * FROM extracted) line
+    WHERE coalesce(status, '') = '' OR NOT EXISTS (
+        SELECT 1 FROM (SELECT DISTINCT order_date, extract_id FROM extracted) later
+        WHERE later.order_date = line.order_date AND (line.extract_id IS NULL OR later.extract_id > line.extract_id)
+    )
+)"""
+
+SALES_EXPORT_LOAD = f"WITH {EXPORT_LINES} SELECT {SALES_COLUMNS} FROM lines"
+
+SALES_LOAD_AUDIT = f"""
+WITH {EXPORT_LINES}
+SELECT file_id, CASE WHEN grouping(file_id) = 0 THEN if(bool_or(legacy), 'legacy', 'current') END AS layout,
+    count(row_no) AS data_rows, count(*) FILTER (NOT valid) AS invalid_rows,
+    count(*) FILTER (valid AND NOT kept) AS duplicate_rows, count(*) FILTER (kept) AS kept_rows,
+    min(order_date) FILTER (kept) AS first_date, max(order_date) FILTER (kept) AS last_date
+FROM files LEFT JOIN judged USING (file_id) GROUP BY ROLLUP (file_id)"""
+
+SALES_REFRESH_BY_DATE = f"WITH {REFRESHED} SELECT {SALES_COLUMNS} FROM refreshed"
+
+TOP_PRODUCTS_ALL_TIME = f"""
+WITH {EXPORT_LINES}
+SELECT row_number() OVER (ORDER BY sum(qty) DESC, product)::INT AS rank, product,
+    {shortened("product", 52)} AS short_name, {TOTALS}
+FROM lines GROUP BY product QUALIFY rank <= 30"""
+
+TOP_PRODUCTS_PER_YEAR = f"""
+WITH {EXPORT_LINES}, years AS (
+    SELECT year(order_date)::INT AS year, count(DISTINCT order_no) AS year_orders FROM lines GROUP BY 1
+)
+SELECT year, row_number() OVER (PARTITION BY year ORDER BY sum(qty) DESC, product)::INT AS rank, product,
+    {shortened("product", 48)} AS short_name, sum(qty)::BIGINT AS total_qty, year_orders
+FROM lines JOIN years ON year = year(order_date) GROUP BY year, product, year_orders QUALIFY rank <= 10"""
+
+MONTHLY_QUANTITY_GRID = f"""
+WITH {EXPORT_LINES}
+SELECT year(order_date)::INT AS year,
+    {", ".join(f"(sum(qty) FILTER (month(order_date) = {month}))::BIGINT AS m{month:02d}" for month in range(1, 13))},
+    sum(qty)::BIGINT AS total_qty
+FROM lines GROUP BY 1"""
+
+PRODUCT_TOTALS = f"SELECT product, {TOTALS}, {SALE_DATES} FROM stored_sales GROUP BY product"
+
+TOP_PRODUCTS_BY_SEASON = f"""
+WITH totals AS (
+    SELECT if(grouping(y) = 1, 'all', y::TEXT) AS year, if(grouping(s) = 1, 'all', s) AS season, product,
+        {TOTALS}, {SALE_DATES}
+    FROM (SELECT *, year(order_date) AS y, {SEASON} AS s FROM stored_sales) GROUP BY product, CUBE (y, s)
+)
+SELECT year, season, row_number() OVER (PARTITION BY year, season ORDER BY total_qty DESC, product)::INT AS rank,
+    * EXCLUDE (year, season)
+FROM totals WHERE year IS NOT NULL AND season IS NOT NULL QUALIFY rank <= 20"""
+
+PRODUCT_MONTHLY_TREND = """
+SELECT keyword, strftime(order_date, '%Y-%m') AS yearmonth, sum(qty)::BIGINT AS total_qty,
+    count(DISTINCT order_no) AS order_count
+FROM stored_sales JOIN (VALUES (''), ('denim'), ('티셔츠'), ('린넨%셔츠')) watched(keyword)
+    ON product ILIKE '%' || keyword || '%'
+GROUP BY ALL"""
+
+PRODUCT_CODE_TOTALS = f"""
+WITH coded AS (
+    SELECT *, {PRODUCT_CODE} AS product_code, sum(qty) OVER (PARTITION BY product) AS name_qty FROM stored_sales
+)
+SELECT product_code, first(product ORDER BY name_qty DESC, product) AS main_name, count(DISTINCT product) AS name_count,
+    {TOTALS}
+FROM coded GROUP BY product_code"""
+
+REFRESHED_PRODUCT_RANKING = f"""
+WITH {REFRESHED}, best AS (
+    SELECT row_number() OVER (ORDER BY sum(qty) DESC, product)::INT AS rank, product, {TOTALS}
+    FROM refreshed GROUP BY product QUALIFY rank <= 20
+), earlier AS (
+    SELECT product, sum(qty)::BIGINT AS previous_qty, row_number() OVER (ORDER BY sum(qty) DESC, product) AS previous_rank
+    FROM stored_sales GROUP BY product
+)
+SELECT * FROM best LEFT JOIN earlier USING (product)"""
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH items AS (
+    SELECT order_no, product, count(*) OVER (PARTITION BY product) AS product_orders
+    FROM stored_sales WHERE order_no <> '' AND product <> '' GROUP BY order_no, product
+)
+SELECT a.product, row_number() OVER (PARTITION BY a.product ORDER BY count(*) DESC, b.product)::INT AS rank,
+    b.product AS companion, count(*) AS shared_orders, a.product_orders, count(*) / a.product_orders AS share
+FROM items a JOIN items b ON a.order_no = b.order_no AND a.product <> b.product
+GROUP BY a.product, b.product, a.product_orders QUALIFY rank <= 5"""

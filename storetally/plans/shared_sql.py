@@ -1,0 +1,193 @@
+"""DuckDB SQL for the expressions and datasets that several queries have in common."""
+
+AMOUNT_TIER = """CASE WHEN {0} < 100000 THEN '10만원미만' WHEN {0} < 200000 THEN '10-20만원'
+    WHEN {0} < 300000 THEN '20-30만원' WHEN {0} < 400000 THEN '30-40만원' ELSE '40만원이상' END"""
+
+
+def strip(text: str) -> str:
+    """Text without outer Unicode white space."""
+    return rf"regexp_replace({text}, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')"
+
+
+def number(text: str) -> str:
+    """A plain decimal as a double, else 0."""
+    return rf"if(regexp_full_match({text}, '[+-]?\d+(\.\d+)?'), try_cast({text} AS DOUBLE), 0)"
+
+
+def real_date(text: str) -> str:
+    """The date that the text spells as yyyy-MM-dd, else null."""
+    return rf"if(regexp_full_match({text}, '\d\d\d\d-\d\d-\d\d') AND {text} >= '0001', try_cast({text} AS DATE), NULL)"
+
+
+def shop_date(epoch_seconds: str) -> str:
+    """The UTC+9 date of a positive epoch second."""
+    return f"if({epoch_seconds} > 0, DATE '1970-01-01' + (({epoch_seconds} + 32400) // 86400)::INT, NULL)"
+
+
+def two_decimals(value: str) -> str:
+    """A double's exact value rounded to two decimals."""
+    return f"printf('%.2f', ({value})::DOUBLE)::DOUBLE"
+
+
+def per(amount: str, count: str) -> str:
+    """Amount per unit as a whole double, or 0."""
+    return f"if({count} > 0, round_even(({amount})::DOUBLE / {count}, 0), 0)"
+
+
+def commas(value: str) -> str:
+    """Whole-number text with thousands commas."""
+    return f"format('{{:,}}', round_even(({value})::DOUBLE, 0)::BIGINT)"
+
+
+def shortened(text: str, limit: int) -> str:
+    """Text cut to a length and marked with dots."""
+    return f"if(length({text}) > {limit}, left({text}, {limit}) || '...', {text})"
+
+
+def band(roas: str) -> str:
+    """The rating of a return on spend."""
+    return f"CASE WHEN {roas} >= 3 THEN '양호' WHEN {roas} >= 1.5 THEN '주의' ELSE '위험' END"
+
+
+def json_object(text: str) -> str:
+    """The text as JSON if it is one object, else null."""
+    return f"if(json_type(try_cast({text} AS JSON)) = 'OBJECT', try_cast({text} AS JSON), NULL)"
+
+
+def options(pairs: str, within: str = ":", between: str = ", ") -> str:
+    """Key and value pairs as one text."""
+    each = f"[coalesce(o.key, '') || '{within}' || coalesce(o.value, '') FOR o IN {pairs}]"
+    return f"coalesce(array_to_string({each}, '{between}'), '')"
+
+
+def ad_figures(record: str) -> str:
+    """The typed figures of an ad record, as a select list."""
+
+    def total(entries: str, condition: str) -> str:
+        values = f"[{number('a.value')} FOR a IN {record}.{entries} IF {condition}]"
+        return f"coalesce(list_sum({values}), 0)::DOUBLE"
+
+    purchase, cart = "contains(a.action_type, 'purchase')", "contains(a.action_type, 'add_to_cart')"
+    checkout = f"contains(a.action_type, 'initiate_checkout') AND NOT {purchase} AND NOT {cart}"
+    return f"""{number(f"{record}.spend")} AS spend,
+        trunc({number(f"{record}.impressions")})::BIGINT AS impressions,
+        trunc({number(f"{record}.clicks")})::BIGINT AS clicks,
+        {number(f"{record}.ctr")} AS ctr,
+        {total("actions", purchase)} AS purchases,
+        {total("actions", f"{cart} AND NOT {purchase}")} AS add_to_cart,
+        {total("actions", checkout)} AS checkouts,
+        {total("action_values", purchase)} AS purchase_value"""
+
+
+def customers_of(orders: str) -> str:
+    """Defines ``purchases`` and ``customers`` from rows shaped like ``shop_orders``."""
+    contact = "coalesce(first({0} ORDER BY seq) FILTER ({0} <> ''), '') AS {0}"
+    return f"""
+paid AS (
+    SELECT seq, order_no, payment.payment_amount AS amount, {shop_date("order_time")} AS order_date,
+        coalesce({strip("orderer.name")}, '') AS name, coalesce({strip("orderer.call")}, '') AS phone,
+        coalesce({strip("orderer.email")}, '') AS email, coalesce({strip("orderer.member_code")}, '') AS member_code
+    FROM {orders} WHERE payment.payment_time <> 0 AND payment.payment_amount > 0
+), purchases AS (
+    SELECT *, coalesce(nullif(phone, ''), nullif(email, ''), member_code) AS cust_key
+    FROM paid WHERE phone || email || member_code <> ''
+), customers AS (
+    SELECT cust_key, {", ".join(map(contact.format, ("name", "phone", "email", "member_code")))},
+        sum(amount)::BIGINT AS total_amount, count(*) AS order_count,
+        min(order_date) AS first_order, max(order_date) AS last_order,
+        {AMOUNT_TIER.format("sum(amount)")} AS amount_tier,
+        CASE WHEN count(*) <= 3 THEN count(*) || '회' WHEN count(*) <= 5 THEN '4-5회' ELSE '6회이상' END AS count_tier
+    FROM purchases GROUP BY cust_key
+)"""
+
+
+CUSTOMERS = customers_of("shop_orders")
+
+OMS_ROWS = """
+oms_rows AS (
+    SELECT *, coalesce(flatten([s.order_section_item_list FOR s IN order_section_list]), []) AS items FROM oms_orders
+)"""
+
+RUNS = f"""
+run_figures AS (
+    SELECT run_id, report_date, started_at, coalesce(len(ad_account), 0) > 0 AS has_ads, {ad_figures("account")}
+    FROM (SELECT *, ad_account[1] AS account FROM daily_runs)
+), runs AS (
+    SELECT *, if(spend = 0, 0, {two_decimals("purchase_value / spend")}) AS ad_roas,
+        purchases AS ad_purchases, {per("spend", "purchases")} AS ad_cpa
+    FROM run_figures
+), days AS (
+    SELECT * FROM runs QUALIFY run_id = max(run_id) OVER (PARTITION BY report_date)
+)"""
+
+DAY_ORDERS = f"""
+day_orders AS (
+    SELECT {shop_date("order_time")} AS report_date, payment.payment_amount AS amount, fetched_at
+    FROM shop_orders WHERE payment.payment_amount > 0 AND order_time > 0
+)"""
+
+
+def with_shop_figures(runs: str, condition: str = "true") -> str:
+    """Runs with the figures of their day's orders ``o`` that meet a condition."""
+    return f"""
+    SELECT *, {per("shop_revenue", "shop_order_count")} AS shop_aov,
+        if(spend > 0, {two_decimals("shop_revenue / spend")}, 0) AS shop_roas
+    FROM (
+        SELECT r.*, count(o.amount) AS shop_order_count, coalesce(sum(o.amount), 0)::BIGINT AS shop_revenue
+        FROM {runs} r LEFT JOIN day_orders o ON o.report_date = r.report_date AND {condition} GROUP BY ALL
+    )"""
+
+
+STATS = f"""{RUNS}, {DAY_ORDERS},
+stats AS ({with_shop_figures("days")}),
+run_stats AS ({with_shop_figures("runs", "o.fetched_at <= r.started_at")})"""
+
+SHOP_FIGURES_IF_ANY = """nullif(shop_order_count, 0) AS shop_order_count, nullif(shop_revenue, 0) AS shop_revenue,
+    if(stats.shop_order_count > 0, shop_aov, NULL) AS shop_aov"""
+
+CAMPAIGNS = f"""
+campaign_figures AS (
+    SELECT c.seq, d.report_date, coalesce(c.campaign_name, '') AS campaign_name, {ad_figures("c")}
+    FROM ad_campaign_rows c JOIN (SELECT run_id, report_date FROM days) d USING (run_id)
+), campaigns AS (
+    SELECT *, {two_decimals("purchase_value / spend")} AS roas, {per("spend", "purchases")} AS cpa
+    FROM campaign_figures WHERE spend > 0
+)"""
+
+REPLIES = rf"""
+reply_texts AS (
+    SELECT *, {strip("if(contains(reply, '```'), regexp_replace(split_part(reply, '```', 2), '^json', ''), reply)")} AS text
+    FROM model_replies
+), reply_cuts AS (
+    SELECT *, left(text, length(text) - nullif(strpos(reverse(text), '}}' || chr(10)), 0) + 1) AS cut FROM reply_texts
+), reply_repairs AS (
+    SELECT *, cut || repeat(']', len(string_split(cut, '[')) - len(string_split(cut, ']')))
+        || repeat('}}', len(string_split(cut, '{{')) - len(string_split(cut, '}}'))) AS mended
+    FROM reply_cuts
+), recovered AS (
+    SELECT reply_id, report_date, kind, coalesce(brand, '') AS brand,
+        CASE WHEN {json_object("text")} IS NOT NULL THEN 'ok'
+            WHEN kind = 'briefing' AND {json_object("mended")} IS NOT NULL THEN 'repaired' ELSE 'failed' END AS status,
+        CASE status WHEN 'ok' THEN text WHEN 'repaired' THEN mended END AS document
+    FROM reply_repairs
+), briefings AS (
+    SELECT report_date, reply_id, coalesce(document ->> 'overall_assessment', '') AS overall_assessment,
+        coalesce(from_json(document -> 'weekly_trends', '[{{"rank": "INT", "title": "TEXT", "description": "TEXT"}}]'), [])
+            AS weekly_trends,
+        coalesce(from_json(document -> 'action_items', '[{{"priority": "INT", "action": "TEXT", "reason": "TEXT"}}]'), [])
+            AS action_items,
+        coalesce(from_json(document -> 'optimization_suggestions', '["TEXT"]'), []) AS optimization_suggestions
+    FROM recovered WHERE kind = 'briefing' QUALIFY reply_id = max(reply_id) OVER (PARTITION BY report_date)
+), competitor_analyses AS (
+    SELECT report_date, brand, reply_id,
+        if(status = 'failed', '분석 데이터 부족', coalesce(document ->> 'highlight', '')) AS highlight,
+        if(status = 'failed', '분석 실패', coalesce(document ->> 'strength', '')) AS strength,
+        coalesce(document ->> 'gap', '') AS gap, coalesce(document ->> 'immediate_action', '') AS immediate_action,
+        coalesce(from_json(document -> 'benchmark_products', '[{{"name": "TEXT", "reason": "TEXT"}}]'), [])
+            AS benchmark_products
+    FROM recovered WHERE kind = 'competitor' AND (status = 'failed' OR len(json_keys(document)) > 0)
+    QUALIFY reply_id = max(reply_id) OVER (PARTITION BY report_date, brand)
+)"""
+
+SEASON = """CASE WHEN month(order_date) IN (3, 4, 5) THEN 'spring' WHEN month(order_date) IN (6, 7, 8) THEN 'summer'
+    WHEN month(order_date) IN (9, 10, 11) THEN 'fall' WHEN order_date IS NOT NULL THEN 'winter' END"""

@@ -1,0 +1,19 @@
+"""The Spark session that the command line runs in."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column operation makes large plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session, or join the running one. No result depends on these settings."""
+    builder = SparkSession.builder.appName("storetally").config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -1,0 +1,86 @@
+"""One shop's raw tables and the datasets that most questions start from."""
+
+from dataclasses import dataclass, field
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from storetally.functions.chat import INTENT_RULES, IntentRules
+from storetally.functions.dates import SHOP_TIME_ZONE
+from storetally.operators import ads, analyses, chat, competitors, customers, daily, sales_lines
+from storetally.operators.runs import latest_runs
+from storetally.sources.tables import read_table
+
+
+@dataclass(frozen=True)
+class Shop:
+    """The input tables in ``data_dir`` and what derives from them, as DataFrames that read only when used."""
+
+    spark: SparkSession
+    data_dir: str
+    tz: str = SHOP_TIME_ZONE
+    intent_rules: IntentRules = field(default_factory=lambda: INTENT_RULES)
+
+    def table(self, name: str) -> DataFrame:
+        """A raw input table."""
+        return read_table(self.spark, self.data_dir, name)
+
+    @cached_property
+    def purchases(self) -> DataFrame:
+        """The paid storefront orders that belong to a customer."""
+        return customers.purchases(self.table("shop_orders"), self.tz)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        """One row per customer with lifetime figures and tiers."""
+        return customers.customer_summary(self.purchases)
+
+    @cached_property
+    def export_sales(self) -> DataFrame:
+        """The cleaned and deduplicated order lines of the spreadsheet exports."""
+        return sales_lines.export_sales(self.table("export_rows"))
+
+    @cached_property
+    def day_orders(self) -> DataFrame:
+        """The storefront orders that count toward a day's revenue."""
+        return daily.day_orders(self.table("shop_orders"), self.tz)
+
+    @cached_property
+    def ad_days(self) -> DataFrame:
+        """The account-level ad figures of each report day."""
+        return ads.account_metrics(latest_runs(self.table("daily_runs")))
+
+    @cached_property
+    def daily_stats(self) -> DataFrame:
+        """The ad and shop figures of each report day."""
+        return daily.daily_stats(self.table("daily_runs"), self.day_orders)
+
+    @cached_property
+    def run_stats(self) -> DataFrame:
+        """The figures that each daily run saw when it started."""
+        return daily.stats_at_start(self.table("daily_runs"), self.day_orders)
+
+    @cached_property
+    def campaigns(self) -> DataFrame:
+        """The figures of each report day's campaigns."""
+        return ads.campaign_metrics(self.table("ad_campaign_rows"), self.table("daily_runs"))
+
+    @cached_property
+    def competitor_lists(self) -> DataFrame:
+        """Each competitor's best sellers and new products per report day."""
+        return competitors.competitor_lists(self.table("competitor_listings"), self.table("daily_runs"))
+
+    @cached_property
+    def briefings(self) -> DataFrame:
+        """The model's analysis of each day."""
+        return analyses.briefing_analyses(self.table("model_replies"))
+
+    @cached_property
+    def competitor_analyses(self) -> DataFrame:
+        """The model's analysis of each day and competitor."""
+        return analyses.competitor_analyses(self.table("model_replies"))
+
+    @cached_property
+    def questions(self) -> DataFrame:
+        """Each distinct chat request with its route and intent."""
+        return chat.routed_questions(self.table("chat_messages"), self.table("allowed_users"), self.intent_rules)

@@ -1,0 +1 @@
+"""Reading the shop's inputs: raw tables, landed API responses and spreadsheet exports."""

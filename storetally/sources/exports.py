@@ -1,0 +1,77 @@
+"""Spreadsheet exports of order lines, as rows of text cells: (file_id, row_no, file_name, cells)."""
+
+from collections.abc import Sequence
+from functools import partial
+from urllib.parse import unquote, urlsplit
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+
+from storetally.operators.common import spread
+from storetally.sources import layouts, xlsx
+from storetally.storage.files import Folder
+
+# Tasks receive the decoder itself, so the library need not be installed on the executors.
+cloudpickle.register_pickle_by_value(xlsx)
+
+
+class NoExports(ValueError):
+    """There is nothing to load, so the stored table must not be replaced."""
+
+
+def decode_workbooks(workbooks: DataFrame) -> DataFrame:
+    """The rows of each workbook's first sheet; a missing or unreadable file gives one row with a ``problem``.
+
+    A workbook cannot be split, so files are the unit of parallel work; the format itself limits a
+    sheet to about a million rows. Neither layout uses the other's date column, so both are read as dates.
+    """
+    date_columns = {layouts.CURRENT["order_date"], layouts.LEGACY["order_date"]}
+    return spread(workbooks.select("file_id", "file_name", "workbook"), "file_id").mapInArrow(
+        partial(xlsx.decode_batches, date_columns=date_columns),
+        "file_id bigint, file_name string, row_no bigint, cells array<string>, problem string",
+    )
+
+
+def _read_numbered(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The files' content with its ``file_path``, and a ``file_id`` for each path: as given, then by name."""
+    present = [str(path) for path in paths if Folder(spark, path).exists()]
+    listed = (uri for path in present for uri in sorted(reader.load(path).inputFiles()))
+    files = list(dict.fromkeys(urlsplit(uri).netloc + urlsplit(uri).path for uri in listed))
+    if not files:
+        raise NoExports(f"no export found at {', '.join(map(str, paths))}")
+    numbers = spark.createDataFrame(
+        [(path.lstrip("/"), number, unquote(path.rpartition("/")[2])) for number, path in enumerate(files, 1)],
+        "file_path string, file_id bigint, file_name string",
+    )
+    content = reader.load(present).select(
+        "*",
+        F.regexp_replace("_metadata.file_path", r"\A[^:]*:/+", "").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+    )
+    # The list was just held in memory to plan the scan, so it is small enough to broadcast.
+    return content, F.broadcast(numbers)
+
+
+def read_workbook_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """.xlsx files or folders of them as ``export_workbooks`` rows. Paths that do not exist are skipped."""
+    content, numbers = _read_numbered(spark, spark.read.format("binaryFile"), paths)
+    return content.join(numbers, "file_path").select("file_id", "file_name", F.col("content").alias("workbook"))
+
+
+def read_csv_exports(spark: SparkSession, paths: Sequence[str], multi_line: bool = True) -> DataFrame:
+    """UTF-8 CSV files or folders of them as rows of cells. Paths that do not exist are skipped.
+
+    ``row_no`` sorts each file's rows in their order, and trailing empty cells do not count toward a
+    row's width. Where no cell holds a line break, ``multi_line=False`` splits large files over many tasks.
+    """
+    names = [f"cell_{position}" for position in range(layouts.MAX_WIDTH)]
+    reader = spark.read.format("csv").schema(", ".join(f"{name} string" for name in names))
+    content, numbers = _read_numbered(spark, reader.options(escape='"', multiLine=multi_line), paths)
+    width = F.coalesce(*(F.when(F.isnotnull(names[at]), at + 1) for at in reversed(range(len(names)))), F.lit(0))
+    rows = content.select(
+        "file_path",
+        F.struct("block_start", F.monotonically_increasing_id().alias("row")).alias("row_no"),
+        F.slice(F.array(*names), 1, width).alias("cells"),
+    )
+    return rows.join(numbers, "file_path").select("file_id", "row_no", "file_name", "cells")

@@ -1,0 +1,46 @@
+"""Typed rows from the decoded pages of each feed (see :func:`storetally.sources.pages.decode_pages`).
+
+Every row keeps its ``crawl_id``, ``page_no`` and ``position``, which together are its arrival order.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.ads import insight_figures
+from storetally.functions.dates import exact_date
+from storetally.functions.products import discount_tag, listed_product
+from storetally.sources.pages import PAGE_KEY, page_records
+
+ARRIVAL = [*PAGE_KEY, "position"]
+
+
+def _seq() -> Column:
+    return F.struct(*ARRIVAL).alias("seq")
+
+
+def scan_shop_orders(decoded: DataFrame) -> DataFrame:
+    """Storefront orders, nested like ``shop_orders`` so that every operator on that table takes them."""
+    return page_records(decoded).select(*ARRIVAL, _seq(), "record.*")
+
+
+def scan_oms_orders(decoded: DataFrame, max_pages: int | None = None) -> DataFrame:
+    """Order-management orders, nested like ``oms_orders``.
+
+    The API lists the newest orders first, so ``max_pages`` keeps each crawl's most recent ones.
+    """
+    recent = decoded if max_pages is None else decoded.where(F.col("page_no") <= max_pages)
+    return page_records(recent).select(*ARRIVAL, _seq(), "record.*")
+
+
+def scan_ad_insights(decoded: DataFrame) -> DataFrame:
+    """Ad records with typed figures; ``campaign_name`` is null on account-level records."""
+    record = F.col("record")
+    return page_records(decoded).select(
+        *ARRIVAL, exact_date(record["date_start"]).alias("ad_date"), "record.campaign_name", *insight_figures(record)
+    )
+
+
+def scan_catalog(decoded: DataFrame) -> DataFrame:
+    """A competitor's products, ranked as the listing ranks them."""
+    products = page_records(decoded).select(*PAGE_KEY, F.col("position").alias("rank"), *listed_product(F.col("record")))
+    return products.withColumn("discount_tag", discount_tag(F.col("sale_rate")))

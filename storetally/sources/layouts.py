@@ -1,0 +1,8 @@
+"""The two column layouts of order-line exports. Header names vary, so cells are found by position."""
+
+LEGACY_FROM_WIDTH = 55
+MAX_WIDTH = 59
+
+# Zero-based cell positions in the current platform's exports and in the previous platform's.
+CURRENT = {"order_no": 1, "status": 2, "qty": 16, "product": 17, "option_name": 18, "price": 19, "order_date": 36}
+LEGACY = {"order_no": 0, "status": 13, "order_date": 14, "product": 19, "option_name": 20, "price": 21, "qty": 22}

@@ -1,0 +1,116 @@
+"""Decoding landed API responses.
+
+A crawl is one series of page requests. Its responses include rate limits, errors, cut-off text and
+retries, so each is classified before the records of the usable ones are taken.
+"""
+
+import re
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from storetally.functions.json_text import parse_object
+from storetally.operators.common import latest_per_key, with_computed
+from storetally.sources import schemas
+
+GOOD, RATE_LIMITED, ERROR, MALFORMED = "good", "rate_limited", "error", "malformed"
+RATE_LIMIT_CODE = -7
+PAGE_KEY = ["crawl_id", "page_no"]
+
+
+@dataclass(frozen=True)
+class Feed:
+    """The shape of one API's responses. ``record_fields`` uses this library's snake_case names."""
+
+    name: str
+    record_fields: str
+    camel_case: bool = False
+    records_in_list: bool = True
+    success_code: int | None = None
+    first_page: int = 1
+
+    def with_fields(self, record_fields: str) -> "Feed":
+        """The same feed with fewer record fields; the parser skips the rest without building them."""
+        return replace(self, record_fields=record_fields)
+
+    def on_wire(self, fields: str) -> str:
+        """Field declarations spelled as the API spells them."""
+        return re.sub(r"_([a-z])", lambda match: match[1].upper(), fields) if self.camel_case else fields
+
+
+SHOP = Feed("shop", schemas.SHOP_ORDER, success_code=200, first_page=0)
+OMS = Feed("oms", schemas.OMS_ORDER, camel_case=True)
+ADS = Feed("ads", schemas.AD_CAMPAIGN, records_in_list=False)
+LISTING = Feed("listing", schemas.LISTED_PRODUCT, camel_case=True)
+
+
+def land_pages(pages: DataFrame, folder: str) -> None:
+    """Add responses to a landing folder as JSON lines, the body untouched, one subfolder per feed."""
+    pages.write.mode("append").partitionBy("feed").json(folder)
+
+
+def read_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a landing folder as ``api_pages`` rows."""
+    return spark.read.json(folder, schemas.table_schema("api_pages"), mode="FAILFAST")
+
+
+def _envelope(feed: Feed, record_type: str) -> Column:
+    data = f"array<{record_type}>"
+    if feed.records_in_list:
+        # "pagenation" is the APIs' own spelling.
+        data = f"struct<list: {data}, pagenation: struct<total_page: bigint>>"
+    return parse_object(F.col("body"), feed.on_wire(f"code: bigint, data: {data}"))
+
+
+def _record_list(feed: Feed, envelope: Column) -> Column:
+    return envelope["data"]["list"] if feed.records_in_list else envelope["data"]
+
+
+def decode_pages(pages: DataFrame, feed: Feed) -> DataFrame:
+    """One row per response of a feed: its ``outcome``, announced ``total_pages`` and ``records``.
+
+    ``records`` is null unless the response is usable.
+    """
+    record_type = f"struct<{feed.record_fields}>"
+    decoded = with_computed(pages.where(F.col("feed") == feed.name), "envelope", _envelope(feed, record_type))
+    envelope = F.col("envelope")
+
+    # One entry that is not an object spoils the typed list, so such a list is decoded entry by entry.
+    entry_by_entry = F.transform(
+        _record_list(feed, _envelope(feed, "string")), lambda entry: F.from_json(entry, feed.on_wire(record_type))
+    )
+    succeeded = envelope.isNotNull() if feed.success_code is None else envelope["code"] == feed.success_code
+    records = F.when(succeeded, F.coalesce(_record_list(feed, envelope), entry_by_entry))
+    decoded = with_computed(decoded, "records", records)
+
+    outcome = (
+        F.when(envelope.isNull(), MALFORMED)
+        .when(envelope["code"] == RATE_LIMIT_CODE, RATE_LIMITED)
+        .when(F.col("records").isNotNull(), GOOD)
+        .otherwise(ERROR)
+    )
+    total_pages = envelope["data"]["pagenation"][feed.on_wire("total_page")] if feed.records_in_list else F.lit(None)
+    return decoded.select(
+        "page_id",
+        "feed",
+        *PAGE_KEY,
+        F.lit(feed.first_page).alias("first_page"),
+        outcome.alias("outcome"),
+        envelope["code"].alias("code"),
+        F.coalesce(total_pages, F.lit(1)).cast("bigint").alias("total_pages"),
+        F.col("records").cast(f"array<{record_type}>"),
+    )
+
+
+def page_records(decoded: DataFrame) -> DataFrame:
+    """One ``record`` per row from the latest usable response to each page, with its ``position`` from 1."""
+    usable = decoded.where(F.col("records").isNotNull()).select(*PAGE_KEY, "page_id", "records")
+    entries = latest_per_key(usable, PAGE_KEY, "page_id").select(*PAGE_KEY, F.posexplode("records"))
+    return entries.select(*PAGE_KEY, (F.col("pos") + 1).alias("position"), F.col("col").alias("record"))
+
+
+def quarantined_pages(decoded: DataFrame) -> DataFrame:
+    """The error and malformed responses with the reason. Rate limits are routine and not listed."""
+    broken = decoded.where(F.col("outcome").isin(ERROR, MALFORMED))
+    return broken.select("page_id", "feed", *PAGE_KEY, F.col("outcome").alias("reason"), "code")

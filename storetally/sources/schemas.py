@@ -1,0 +1,75 @@
+"""The declared schemas of the input tables.
+
+``seq`` and the ``*_id`` columns give the order of arrival, which a DataFrame does not keep.
+"""
+
+from pyspark.sql.types import StructType
+
+SHOP_ORDER = """
+    order_no: string, order_time: bigint,
+    payment: struct<payment_time: bigint, payment_amount: bigint>,
+    orderer: struct<name: string, call: string, email: string, member_code: string>
+"""
+
+OMS_ORDER_AND_ITEMS = """
+    order_no: string, order_date: string, orderer_name: string, orderer_call: string,
+    receiver_name: string, receiver_phone: string, receiver_address: string,
+    sale_channel_name: string, section_status_cd: string, payment_price: bigint,
+    order_section_list: array<struct<order_section_item_list: array<struct<
+        order_section_item_no: string, prod_name: string, qty: bigint, item_price: bigint,
+        base_item_price: bigint, image_url: string, option_info: array<struct<key: string, value: string>>
+    >>>>
+"""
+
+OMS_ORDER = f"""
+    {OMS_ORDER_AND_ITEMS},
+    order_delivery_list: array<struct<
+        receiver_name: string, receiver_call: string, zipcode: string, addr1: string, addr2: string, memo: string
+    >>,
+    payment_info: struct<
+        total_price: bigint, total_delivery_price: bigint, total_discount_price: bigint,
+        payment_list: array<struct<data: array<struct<easy: struct<body_data: struct<payment_method: string>>>>>>
+    >,
+    order_memos: array<struct<memo: string, name: string, wtime: string, is_done: string, is_del: string>>
+"""
+
+AD_FIGURES = """
+    spend: string, impressions: string, reach: string, clicks: string, ctr: string, cpc: string,
+    actions: array<struct<action_type: string, value: string>>,
+    action_values: array<struct<action_type: string, value: string>>
+"""
+
+AD_CAMPAIGN = f"date_start: string, campaign_name: string, {AD_FIGURES}"
+
+LISTED_PRODUCT = """
+    goods_name: string, normal_price: bigint, price: bigint, sale_rate: bigint,
+    review_count: bigint, review_score: double
+"""
+
+TABLE_FIELDS = {
+    "shop_orders": f"seq: bigint, fetched_at: timestamp_ltz, {SHOP_ORDER}",
+    "oms_orders": f"seq: bigint, extract_id: bigint, {OMS_ORDER}",
+    "stored_sales": """
+        order_no: string, order_date: date, product: string, option_name: string,
+        qty: bigint, price: bigint, status: string
+    """,
+    "export_rows": "file_id: bigint, row_no: bigint, file_name: string, cells: array<string>",
+    "export_workbooks": "file_id: bigint, file_name: string, workbook: binary",
+    "api_pages": """
+        page_id: bigint, feed: string, crawl_id: bigint, page_no: int, fetched_at: timestamp_ltz, body: string
+    """,
+    "daily_runs": f"""
+        run_id: bigint, report_date: date, started_at: timestamp_ltz,
+        ad_account: array<struct<date_start: string, {AD_FIGURES}>>
+    """,
+    "ad_campaign_rows": f"seq: bigint, run_id: bigint, {AD_CAMPAIGN}",
+    "competitor_listings": f"run_id: bigint, brand: string, sort_code: string, goods: array<struct<{LISTED_PRODUCT}>>",
+    "model_replies": "reply_id: bigint, report_date: date, kind: string, brand: string, reply: string",
+    "chat_messages": "message_id: bigint, received_at: timestamp_ltz, payload: string",
+    "allowed_users": "user_id: string",
+}
+
+
+def table_schema(name: str) -> StructType:
+    """The schema of an input table. Needs a running session."""
+    return StructType.fromDDL(f"struct<{TABLE_FIELDS[name]}>")

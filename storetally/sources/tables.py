@@ -1,0 +1,29 @@
+"""The raw input tables, each a Parquet file or folder called ``<name>.parquet``."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from storetally.sources.schemas import table_schema
+from storetally.storage.files import Folder
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table with its declared schema."""
+    return spark.read.schema(table_schema(name)).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """Read an input table, or give ``None`` if it has not been delivered."""
+    return read_table(spark, data_dir, name) if Folder(spark, f"{data_dir}/{name}.parquet").exists() else None
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """An input table without rows."""
+    return spark.read.schema(table_schema(name)).parquet()
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow the Parquet files that arrive in a folder, or below it, as rows of the named table."""
+    reader = spark.readStream.schema(table_schema(name)).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)

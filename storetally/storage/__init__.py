@@ -1,0 +1 @@
+"""Where results go: Parquet tables, text exports and the shared scratch folder."""

@@ -1,0 +1,81 @@
+"""Text exports for people and other programs.
+
+A rerun replaces the earlier export, and a failed run leaves it in place: :func:`current_export`
+always names a complete folder. Its part files, taken in name order, keep the order of the rows.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from storetally.storage.files import Folder
+from storetally.storage.versions import Versions
+
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+# RFC 4180 quoting, with values kept exactly as they are.
+CSV_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def current_export(spark: SparkSession, path: str) -> str:
+    """The folder with the files of the latest complete export to ``path``."""
+    versions = Versions(spark, path)
+    return versions.path(versions.require_current().folders[0])
+
+
+def _publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    versions = Versions(spark, path)
+    previous, folder = versions.current(), versions.new_folder()
+    write(versions.path(folder))
+    versions.publish(previous, [folder])
+    return versions.path(folder)
+
+
+def write_json(rows: DataFrame, path: str) -> str:
+    """Export UTF-8 JSON lines with Unicode unescaped and nulls spelled out; returns their folder."""
+    return _publish(rows.sparkSession, path, rows.write.option("ignoreNullFields", False).json)
+
+
+def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read the current JSON export."""
+    return spark.read.json(current_export(spark, path), schema, mode="FAILFAST")
+
+
+def write_csv(rows: DataFrame, path: str, header: Sequence[str] | None = None) -> str:
+    """Export CSV files and return their folder.
+
+    Each starts with a byte-order mark, without which spreadsheet programs garble Korean text.
+    """
+    first, *others = header or rows.columns
+    titled = rows.toDF(BYTE_ORDER_MARK + first, *others)
+    return _publish(rows.sparkSession, path, titled.write.options(**CSV_DIALECT).csv)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read the current CSV export by column position; empty text cells come back as ``''``."""
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
+    return reader.csv(current_export(spark, path), schema).fillna("")
+
+
+def write_documents(documents: DataFrame, path: str) -> str:
+    """Export each row's ``document`` as a file called ``file_name``; returns their folder.
+
+    File names must be unique and made of letters, digits, dots, hyphens and underscores.
+    """
+    spark = documents.sparkSession
+
+    def write(target: str) -> None:
+        documents.select("file_name", "document").write.partitionBy("file_name").text(f"{target}/_parts")
+        folder = Folder(spark, target)
+        for part in folder.matching("_parts/file_name=*/part-*"):
+            folder.rename(part, part.split("/")[1].removeprefix("file_name="))
+
+    return _publish(spark, path, write)

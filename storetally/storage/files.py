@@ -1,0 +1,68 @@
+"""Small bookkeeping files on any file system that the session can reach."""
+
+import json
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder addressed through Hadoop's file system API, so local, HDFS and object store paths all work."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._path_class(self.path)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _child(self, name: str):
+        return self._path_class(f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything lies at this path."""
+        return self._files.exists(self._root)
+
+    def names(self) -> list[str]:
+        """The visible entries in sorted order; none if the folder does not exist."""
+        entries = self._files.listStatus(self._root) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The relative paths of the entries that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        found = (entry.getPath().toString() for entry in self._files.globStatus(self._child(pattern)) or [])
+        return sorted("/".join(path.split("/")[-depth:]) for path in found)
+
+    def read_json(self, name: str) -> dict:
+        """The record in one file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def create_json(self, name: str, record: dict) -> None:
+        """Make a file appear whole under a name, or raise ``FileExistsError`` if the name is taken."""
+        draft, target = self._child(f".{name}.{uuid4().hex}"), self._child(name)
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(json.dumps(record, ensure_ascii=False).encode())
+        finally:
+            stream.close()
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            self._files.delete(draft, False)
+            raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a new name within this folder."""
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def temporary_subfolder(self, label: str) -> str:
+        """Create a uniquely named subfolder that is removed again when the application ends."""
+        name = f"{label}-{uuid4().hex}"
+        created = self._child(name)
+        self._files.mkdirs(created)
+        self._files.deleteOnExit(created)
+        return f"{self.path}/{name}"

@@ -1,0 +1,62 @@
+"""A record of a job's runs, which also keeps two of them from overlapping."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import SparkSession
+
+from storetally.storage.files import Folder
+
+DEFAULT_LEASE = timedelta(hours=12)
+
+
+class AlreadyRunning(RuntimeError):
+    """Another run of the job has started and not finished."""
+
+
+class RunLog:
+    """Numbered start and end records in a folder.
+
+    A run that was killed leaves no end record; it stops blocking others once its lease has passed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, lease: timedelta = DEFAULT_LEASE):
+        self._folder = Folder(spark, path)
+        self._lease = lease
+
+    def latest(self) -> dict | None:
+        """The last run's ``run`` and ``started_at`` and, once it ended, ``finished_at`` and its outcome."""
+        names = self._folder.names()
+        if not names:
+            return None
+        run = names[-1].split(".")[0]
+        ended = f"{run}.end.json"
+        return self._folder.read_json(ended if ended in names else f"{run}.start.json")
+
+    @contextmanager
+    def exclusive(self) -> Iterator[dict]:
+        """Hold the job for one run. What the caller puts in the yielded dict is recorded as its result."""
+        record = self._start()
+        result: dict = {}
+        try:
+            yield result
+        except BaseException as error:
+            self._end(record, error=f"{type(error).__name__}: {error}")
+            raise
+        self._end(record, result=result)
+
+    def _start(self) -> dict:
+        now, last = datetime.now(UTC), self.latest()
+        if last and "finished_at" not in last and now - datetime.fromisoformat(last["started_at"]) < self._lease:
+            raise AlreadyRunning(f"run {last['run']} started at {last['started_at']} and has not finished")
+        record = {"run": last["run"] + 1 if last else 1, "started_at": now.isoformat()}
+        try:
+            self._folder.create_json(f"{record['run']:010d}.start.json", record)
+        except FileExistsError as error:
+            raise AlreadyRunning(f"run {record['run']} has just been started by another job") from error
+        return record
+
+    def _end(self, record: dict, **outcome) -> None:
+        ended = {**record, "finished_at": datetime.now(UTC).isoformat(), **outcome}
+        self._folder.create_json(f"{record['run']:010d}.end.json", ended)

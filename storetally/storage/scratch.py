@@ -1,0 +1,59 @@
+"""Intermediate results that survive the loss of an executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from storetally.storage.files import Folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a local session may do without the setting, and then uses a temporary folder.
+    """
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or current
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="storetally-")
+    if not current:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder inside the shared one, which lasts until the application ends."""
+    return Folder(spark, shared_folder(spark)).temporary_subfolder(label)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and cut their lineage, keeping their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write the rows as a scratch table and read them back.
+
+    Unlike a checkpoint, the result has a measured size, and later steps read only the columns they need.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while several actions use them; lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

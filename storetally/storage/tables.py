@@ -1,0 +1,176 @@
+"""Parquet tables that can be replaced, upserted by key or refreshed by day, all or nothing."""
+
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from storetally.functions.dates import within
+from storetally.storage.files import Folder
+from storetally.storage.versions import Version, Versions
+
+
+class StoredTable:
+    """A table that is replaced as a whole."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.versions = Versions(spark, path)
+
+    def exists(self) -> bool:
+        """Whether a write has ever completed."""
+        return self.versions.current().number > 0
+
+    def read(self) -> DataFrame:
+        """The current rows. The result stays valid while later writes go on."""
+        version = self.versions.require_current()
+        return self._scan(version, version.folders)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the whole table."""
+        self._publish(self.versions.current(), self._write(rows), rows.schema)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        folder = self.versions.new_folder()
+        rows.write.parquet(self.versions.path(folder))
+        return [folder]
+
+    def _publish(self, after: Version, folders: list[str], schema: StructType) -> None:
+        self.versions.publish(after, folders, schema=schema.jsonValue())
+
+    def _scan(self, version: Version, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        return self.spark.read.schema(schema or _schema(version)).parquet(*map(self.versions.path, folders))
+
+
+class KeyedTable(StoredTable):
+    """A table with one row per non-null key.
+
+    An upsert writes only the changed rows, and readers lay them over the older ones. After
+    ``max_pending`` upserts the table is rewritten in one piece, which keeps reads short.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_pending: int = 16):
+        super().__init__(spark, path)
+        self.keys = list(keys)
+        self.max_pending = max_pending
+
+    def read(self) -> DataFrame:
+        version = self.versions.require_current()
+        base, *pending = version.folders
+        rows = self._scan(version, [base])
+        if not pending:
+            return rows
+        flagged = _schema(version).add("_deleted", "boolean")
+        changes = reduce(
+            DataFrame.union,
+            (self._scan(version, [name], flagged).withColumn("_order", F.lit(at)) for at, name in enumerate(pending)),
+        )
+        untouched = rows.join(changes.select(*self.keys), self.keys, "left_anti")
+        if len(pending) > 1:
+            values = [F.max_by(name, "_order").alias(name) for name in flagged.names if name not in self.keys]
+            changes = changes.groupBy(*self.keys).agg(*values)
+        return changes.where(~F.col("_deleted")).select(*rows.columns).unionByName(untouched)
+
+    def upsert(self, rows: DataFrame, delete_when: Column | None = None, newer_by: str | None = None) -> None:
+        """Insert or replace rows, at most one per key; rows meeting ``delete_when`` remove their key instead.
+
+        With ``newer_by``, a row is ignored if the stored one has a higher value in that column, so
+        replaying old input never sets the table back.
+        """
+        deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
+        version = self.versions.current()
+        if not version.number:
+            self._publish(version, self._write(rows.where(~deleted)), rows.schema)
+            return
+        if newer_by:
+            stored = self.read().select(*self.keys, F.col(newer_by).alias("_stored"))
+            is_current = F.col("_stored").isNull() | (F.col("_stored") <= F.col(newer_by))
+            rows = rows.join(stored, self.keys, "left").where(is_current).drop("_stored")
+        schema = _schema(version)
+        folders = version.folders + self._write(_conform(rows, schema).withColumn("_deleted", deleted))
+        self._publish(version, folders, schema)
+        if len(folders) > self.max_pending:
+            self._publish(self.versions.current(), self._write(self.read()), schema)
+
+
+class DatedTable(StoredTable):
+    """A table in one folder per month or day, of which a refresh rewrites only those it touches.
+
+    ``grain`` matters when the table is first written; later writers follow what is stored.
+    """
+
+    UNDATED = "undated"
+    PERIOD_LENGTHS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
+
+    def __init__(self, spark: SparkSession, path: str, date_column: str, grain: str = "month"):
+        super().__init__(spark, path)
+        self.date_column = date_column
+        self.grain = self.versions.current().details.get("grain", grain)
+        self._period_length = self.PERIOD_LENGTHS[self.grain]
+
+    def read_between(self, first: date, last: date) -> DataFrame:
+        """The rows from one day to another, inclusive, without opening the other folders."""
+        version = self.versions.require_current()
+        low, high = (day.isoformat()[: self._period_length] for day in (first, last))
+        folders = [folder for folder in version.folders if low <= _period_of(folder) <= high]
+        return self._scan(version, folders).where(within(F.col(self.date_column), first, last))
+
+    def replace_days(self, rows: DataFrame, days: DataFrame) -> None:
+        """Make ``rows`` the content of the given days. A day without rows is cleared."""
+        # One row per calendar day, so safe to broadcast.
+        replaced = F.broadcast(days.select(self.date_column).distinct())
+        rows = rows.join(replaced, self.date_column, "left_semi").select(*rows.columns)
+        if self.exists():
+            self.revise(days, lambda stored: stored.join(replaced, self.date_column, "left_anti").unionByName(rows))
+        else:
+            self.replace(rows)
+
+    def revise(self, days: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the rows of the periods that hold these days through ``change`` and store the result."""
+        version = self.versions.require_current()
+        touched = {period for (period,) in days.select(self._period()).distinct().collect()}
+        if not touched:
+            return
+        schema = _schema(version)
+        stored = self._scan(version, _in_periods(version.folders, touched))
+        written = self._write(_conform(change(stored), schema))
+        if written != _in_periods(written, touched):
+            raise ValueError("the revised rows lie outside the periods of the given days")
+        kept = [folder for folder in version.folders if _period_of(folder) not in touched]
+        self._publish(version, kept + written, schema)
+
+    def _period(self) -> Column:
+        day = F.col(self.date_column).cast("string")
+        return F.coalesce(F.substring(day, 1, self._period_length), F.lit(self.UNDATED))
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        folder = self.versions.new_folder()
+        path = self.versions.path(folder)
+        # Rebalancing gathers small periods into few files and splits a heavy one over many tasks.
+        rows.withColumn("period", self._period()).hint("rebalance", "period").write.partitionBy("period").parquet(path)
+        return [f"{folder}/{name}" for name in Folder(self.spark, path).names()]
+
+    def _publish(self, after: Version, folders: list[str], schema: StructType) -> None:
+        self.versions.publish(after, folders, schema=schema.jsonValue(), grain=self.grain)
+
+
+def _schema(version: Version) -> StructType:
+    return StructType.fromJson(version.details["schema"])
+
+
+def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    expected = {column.name: column.dataType.simpleString() for column in schema}
+    if dict(rows.dtypes) != expected:
+        raise ValueError(f"the table has the columns {expected}, not {dict(rows.dtypes)}")
+    return rows.select(*schema.names)
+
+
+def _period_of(folder: str) -> str:
+    return folder.rpartition("period=")[2]
+
+
+def _in_periods(folders: Sequence[str], periods: Collection[str]) -> list[str]:
+    return [folder for folder in folders if _period_of(folder) in periods]

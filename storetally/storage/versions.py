@@ -1,0 +1,62 @@
+"""Switching readers from one set of folders to the next in a single step.
+
+Overwriting a folder in place loses it if the job stops halfway. So every write goes to a new
+folder under ``data/``, and then one small numbered file under ``versions/`` names the folders that
+are current. Nothing that an earlier run wrote is changed or removed.
+"""
+
+from dataclasses import asdict, dataclass, field
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+from storetally.storage.files import Folder
+
+
+@dataclass(frozen=True)
+class Version:
+    """The folders that make up an output, relative to its root. Number 0 means nothing is written yet."""
+
+    number: int = 0
+    folders: list[str] = field(default_factory=list)
+    details: dict = field(default_factory=dict)
+
+
+class Versions:
+    """The versions of one table or export."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = str(root).rstrip("/")
+        self._spark = spark
+        self._log = Folder(spark, f"{self.root}/versions")
+
+    def current(self) -> Version:
+        """The latest complete version."""
+        names = self._log.names()
+        return Version(**self._log.read_json(names[-1])) if names else Version()
+
+    def require_current(self) -> Version:
+        """The latest complete version; raises ``FileNotFoundError`` if there is none."""
+        version = self.current()
+        if not version.number:
+            raise FileNotFoundError(f"nothing has been written to {self.root}")
+        return version
+
+    def new_folder(self) -> str:
+        """An unused folder name, which readers ignore until it is published."""
+        return f"data/{uuid4().hex}"
+
+    def path(self, folder: str) -> str:
+        """The full path of a folder."""
+        return f"{self.root}/{folder}"
+
+    def publish(self, after: Version, folders: list[str], **details) -> None:
+        """Make the folders current; raises ``FileExistsError`` if another job has published since ``after``."""
+        version = Version(after.number + 1, folders, details)
+        self._log.create_json(f"{version.number:010d}.json", asdict(version))
+
+    def unused_paths(self) -> list[str]:
+        """The data folders outside the current version, for a retention policy to clear between writes."""
+        used = {folder.split("/")[1] for folder in self.current().folders}
+        written = Folder(self._spark, self.path("data")).names()
+        return [self.path(f"data/{name}") for name in written if name not in used]

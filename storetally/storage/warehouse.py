@@ -1,0 +1,52 @@
+"""The shop's stored tables, under one folder."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from storetally.storage.scratch import scratch_folder
+from storetally.storage.tables import DatedTable, KeyedTable, StoredTable
+
+# The tables that are upserted, with their keys.
+KEYED_TABLES = {
+    "briefing_analysis": ["report_date"],
+    "chat_intent_counts": ["message_date", "route", "intent"],
+    "competitor_analysis": ["report_date", "brand"],
+    "customer_summary": ["cust_key"],
+    "daily_shop_stats": ["order_date"],
+    "daily_stats": ["report_date"],
+    "model_replies": ["report_date", "kind", "brand"],
+    "monthly_buyers": ["month"],
+    "order_versions": ["order_key"],
+    "product_totals": ["product"],
+    "shipping_backlog": ["order_no"],
+}
+
+# The tables that are refreshed by day, with their date columns.
+DATED_TABLES = {"campaigns": "report_date", "competitor_products": "report_date", "product_sales": "order_date"}
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """Gives each table by name, as in ``warehouse["daily_stats"].read()``.
+
+    ``grain`` sets whether new dated tables get a folder per ``month`` or per ``day``; choose days
+    once a month is too large to rewrite for a daily refresh.
+    """
+
+    spark: SparkSession
+    path: str
+    grain: str = "month"
+
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> "Warehouse":
+        """An empty warehouse in the shared scratch folder."""
+        return cls(spark, scratch_folder(spark, "warehouse"))
+
+    def __getitem__(self, name: str) -> StoredTable:
+        path = f"{self.path}/{name}"
+        if name in KEYED_TABLES:
+            return KeyedTable(self.spark, path, KEYED_TABLES[name])
+        if name in DATED_TABLES:
+            return DatedTable(self.spark, path, DATED_TABLES[name], self.grain)
+        return StoredTable(self.spark, path)

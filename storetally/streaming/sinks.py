@@ -1,0 +1,37 @@
+"""Writing a stream's batches into warehouse tables."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from storetally.storage.warehouse import Warehouse
+
+
+def for_each_batch(
+    rows: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame], None], interval: str | None
+) -> StreamingQuery:
+    """Start storing batches, from where the stream of that name last stopped.
+
+    With an ``interval`` such as ``"5 minutes"`` the query keeps running; without, it ends once it has
+    caught up. The last batch is repeated after a stop, so ``store`` must be idempotent.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
+        rows.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{warehouse.path}/stream_progress/{name}")
+        .trigger(**trigger)
+        .foreachBatch(lambda batch, _: store(batch))
+        .start()
+    )
+
+
+def upsert_changes(
+    totals: DataFrame, warehouse: Warehouse, table: str, interval: str | None, delete_when: Column | None = None
+) -> StreamingQuery:
+    """Upsert the groups of a streaming aggregate that each batch changes.
+
+    The rows carry whole totals rather than increments, so repeating a batch does no harm.
+    """
+    target = warehouse[table]
+    return for_each_batch(totals, warehouse, table, lambda batch: target.upsert(batch, delete_when), interval)

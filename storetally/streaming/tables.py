@@ -1,0 +1,58 @@
+"""The streams. Each runs the same operator as its batch twin and ends at the same table.
+
+None sets a watermark: a late row corrects its own day or customer however late it comes. The state
+is therefore one small row per day, customer, product, order or message id.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from storetally.functions.chat import INTENT_RULES, IntentRules
+from storetally.functions.dates import SHOP_TIME_ZONE
+from storetally.jobs.sales import refresh_sales
+from storetally.operators import chat, customers, daily, fulfilment, sketches
+from storetally.storage.warehouse import Warehouse
+from storetally.streaming.sinks import for_each_batch, upsert_changes
+
+
+def follow_daily_shop_stats(
+    orders: DataFrame, warehouse: Warehouse, interval: str | None = None, tz: str = SHOP_TIME_ZONE
+) -> StreamingQuery:
+    """Keep ``daily_shop_stats`` current from a stream of storefront orders."""
+    return upsert_changes(daily.daily_shop_stats(daily.day_orders(orders, tz)), warehouse, "daily_shop_stats", interval)
+
+
+def follow_customers(
+    orders: DataFrame, warehouse: Warehouse, interval: str | None = None, tz: str = SHOP_TIME_ZONE
+) -> StreamingQuery:
+    """Keep ``customer_summary`` current from a stream of all storefront orders."""
+    summary = customers.customer_summary(customers.purchases(orders, tz))
+    return upsert_changes(summary, warehouse, "customer_summary", interval)
+
+
+def follow_product_totals(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Keep ``product_totals`` current from a stream of order lines."""
+    return upsert_changes(sketches.running_product_totals(lines), warehouse, "product_totals", interval)
+
+
+def follow_shipping_backlog(orders: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Keep ``shipping_backlog`` current from a stream of order versions, deleting the orders that move on."""
+    return upsert_changes(fulfilment.order_states(orders), warehouse, "shipping_backlog", interval, ~F.col("waiting"))
+
+
+def follow_sales(extracts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Keep ``product_sales`` current from a stream of order extracts. The table itself is the only state."""
+    return for_each_batch(extracts, warehouse, "product_sales", lambda batch: refresh_sales(batch, warehouse), interval)
+
+
+def follow_chat_intents(
+    messages: DataFrame,
+    allowed_users: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    tz: str = SHOP_TIME_ZONE,
+    rules: IntentRules = INTENT_RULES,
+) -> StreamingQuery:
+    """Keep ``chat_intent_counts`` current from a stream of chat requests, counting each message once."""
+    return upsert_changes(chat.intent_counts(messages, allowed_users, rules, tz), warehouse, "chat_intent_counts", interval)
