@@ -1,6 +1,7 @@
 """Calendar rules. Nothing here reads the clock or depends on the session's time zone."""
 
-from datetime import date
+from datetime import date, datetime, tzinfo
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ SECONDS_PER_DAY = 86_400
 LAST_EPOCH_SECOND = 253_402_214_400
 
 
+def time_zone(tz: str) -> tzinfo:
+    """The Python form of a zone given as an offset such as ``+09:00`` or as a region name."""
+    return datetime.strptime(tz, "%z").tzinfo if tz.startswith(("+", "-")) else ZoneInfo(tz)
+
+
 def local_date(instant: Column | str, tz: str = SHOP_TIME_ZONE) -> Column:
     """The calendar date of an instant in a zone given as an offset or a region name."""
     wall_clock = F.unix_seconds(F.from_utc_timestamp(instant, tz))

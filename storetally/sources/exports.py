@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from storetally.operators.common import spread
 from storetally.sources import layouts, xlsx
 from storetally.storage.files import Folder
+from storetally.storage.scratch import materialize
 
 # Tasks receive the decoder itself, so the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -35,6 +36,7 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
 
 def _read_numbered(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The files' content with its ``file_path``, and a ``file_id`` for each path: as given, then by name."""
+    reader = reader.option("recursiveFileLookup", True)
     present = [str(path) for path in paths if Folder(spark, path).exists()]
     listed = (uri for path in present for uri in sorted(reader.load(path).inputFiles()))
     files = list(dict.fromkeys(urlsplit(uri).netloc + urlsplit(uri).path for uri in listed))
@@ -74,4 +76,5 @@ def read_csv_exports(spark: SparkSession, paths: Sequence[str], multi_line: bool
         F.struct("block_start", F.monotonically_increasing_id().alias("row")).alias("row_no"),
         F.slice(F.array(*names), 1, width).alias("cells"),
     )
-    return rows.join(numbers, "file_path").select("file_id", "row_no", "file_name", "cells")
+    # Writing the rows once fixes their numbers and spares later steps from parsing the text again.
+    return materialize(rows.join(numbers, "file_path").select("file_id", "row_no", "file_name", "cells"))
