@@ -1,5 +1,7 @@
 """Product names, codes and selling seasons."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,8 +37,11 @@ def season_of(day: Column | str) -> Column:
 
 def matches_keyword(product: Column, keyword: str) -> Column:
     """Whether a keyword occurs in the name, ignoring case; ``%`` and ``_`` are wildcards."""
-    pattern = keyword.replace("\\", "\\\\")
-    return product.ilike(f"%{pattern}%") if keyword else F.lit(True)
+    if keyword.lower() == keyword.upper():
+        # Hangul has no case, and a plain LIKE runs on the bytes without decoding them.
+        return product.like("%" + keyword.replace("\\", "\\\\") + "%")
+    wildcards = {"%": ".*", "_": "."}
+    return product.rlike("(?ius)" + "".join(wildcards.get(character, re.escape(character)) for character in keyword))
 
 
 def listed_product(goods: Column) -> list[Column]:

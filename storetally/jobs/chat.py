@@ -8,7 +8,6 @@ from storetally.operators import answers, chat_replies
 from storetally.operators.ads import campaign_figures
 from storetally.operators.chat import blocked_senders
 from storetally.operators.commentary import QUESTION_PROMPT, LanguageModel, ask_model
-from storetally.operators.fulfilment import waiting_lines
 from storetally.shop import Shop
 from storetally.storage.scratch import materialize
 from storetally.storage.warehouse import Warehouse
@@ -38,7 +37,7 @@ def answer_chat(shop: Shop, warehouse: Warehouse, model: LanguageModel | None =
         shop.competitor_analyses,
     )
     products = chat_replies.product_topics(shop.table("stored_sales"))
-    delivery = chat_replies.delivery_topic(waiting_lines(shop.table("oms_orders")))
+    delivery = chat_replies.delivery_topic(shop.waiting_lines)
     topics = by_run.unionByName(products.unionByName(delivery), allowMissingColumns=True)
 
     replies = chat_replies.reply_to_questions(shop.questions, shop.table("daily_runs"), topics, shop.tz)

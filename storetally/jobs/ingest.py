@@ -13,6 +13,8 @@ from storetally.sources import feeds, pages, schemas
 from storetally.storage.scratch import cached
 from storetally.storage.warehouse import Warehouse
 
+OMS_LINES = pages.OMS.with_fields(f"{schemas.OMS_HEADER}, {schemas.oms_sections(schemas.LINE_FIELDS)}")
+
 
 @dataclass(frozen=True)
 class Ingest:
@@ -34,7 +36,7 @@ def _order_lines(decoded: DataFrame) -> DataFrame:
 
 INGESTS = {
     "shop": Ingest(pages.SHOP, "landed_shop_orders", _flat_shop_orders),
-    "oms": Ingest(pages.OMS.with_fields(schemas.OMS_ORDER_AND_ITEMS), "landed_order_lines", _order_lines),
+    "oms": Ingest(OMS_LINES, "landed_order_lines", _order_lines),
     "ads": Ingest(pages.ADS, "landed_ad_insights", feeds.scan_ad_insights),
     "listing": Ingest(pages.LISTING, "landed_listings", feeds.scan_catalog),
 }

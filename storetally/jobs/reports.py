@@ -29,8 +29,8 @@ class CommentaryResult:
 
 def write_reports(shop: Shop, output: str) -> DataFrame:
     """Write every day's HTML report; returns the documents with their file names."""
-    documents = materialize(
-        report_documents(shop.daily_stats, shop.campaigns, shop.briefings, shop.competitor_lists, shop.competitor_analyses)
+    documents = report_documents(
+        shop.daily_stats, shop.campaigns, shop.briefings, shop.competitor_lists, shop.competitor_analyses
     )
     log.info("reports written to %s", exports.write_documents(documents, output))
     return documents

@@ -36,15 +36,7 @@ def overwrite_product_sales(lines: DataFrame, warehouse: Warehouse) -> None:
 
 def load_exports(rows: DataFrame, warehouse: Warehouse) -> LoadResult:
     """Replace ``product_sales`` with the cleaned lines of spreadsheet exports. Raises ``NoExports`` without any."""
-    if rows.isEmpty():
-        raise NoExports("there is no export to load")
-    with cached(sales_lines.typed_export_lines(rows, sales_lines.file_layouts(rows))) as lines:
-        overwrite_product_sales(sales_lines.dedup_sales_lines(lines), warehouse)
-        merged, valid = lines.agg(F.count("*"), F.count_if(sales_lines.is_valid_line())).first()
-    stored = read_product_sales(warehouse).count()
-    result = LoadResult(merged, valid, valid - stored, stored)
-    log.info("%s", result)
-    return result
+    return _load(rows, sales_lines.file_layouts(rows), warehouse)
 
 
 def load_workbooks(workbooks: DataFrame, warehouse: Warehouse) -> LoadResult:
@@ -54,9 +46,22 @@ def load_workbooks(workbooks: DataFrame, warehouse: Warehouse) -> LoadResult:
     """
     decoded = materialize(decode_workbooks(workbooks))
     rows = decoded.where(F.col("problem").isNull())
-    files = decoded.groupBy("file_id", "file_name", "problem").agg((F.count("*") - 1).alias("data_rows"))
-    warehouse["workbook_report"].replace(files.join(sales_lines.file_layouts(rows).drop("header_row"), "file_id", "left"))
-    return load_exports(rows, warehouse)
+    files = sales_lines.file_layouts(rows)
+    outcomes = decoded.select("file_id", "file_name", "problem").distinct()
+    warehouse["workbook_report"].replace(outcomes.join(files.drop("header_row"), "file_id", "left"))
+    return _load(rows, files, warehouse)
+
+
+def _load(rows: DataFrame, files: DataFrame, warehouse: Warehouse) -> LoadResult:
+    if rows.isEmpty():
+        raise NoExports("there is no readable export to load")
+    with cached(sales_lines.typed_export_lines(rows, files)) as lines:
+        overwrite_product_sales(sales_lines.dedup_sales_lines(lines), warehouse)
+        merged, valid = lines.agg(F.count("*"), F.count_if(sales_lines.is_valid_line())).first()
+    stored = read_product_sales(warehouse).count()
+    result = LoadResult(merged, valid, valid - stored, stored)
+    log.info("%s", result)
+    return result
 
 
 def refresh_sales(extracts: DataFrame, warehouse: Warehouse) -> None:

@@ -45,7 +45,7 @@ def _topics(rows: DataFrame, key: str, replies: dict[str, tuple[Column, Column]]
         F.struct(render(f"{name}{key}").alias("topic"), text.alias("text"), needs_model.alias("needs_model"))
         for name, (text, needs_model) in replies.items()
     )
-    return rows.select(F.inline(F.array(*entries)), "report_date").dropna(subset=["text"])
+    return rows.select(F.inline(F.array(*entries)), "report_date").where(F.isnotnull("text"))
 
 
 def _recent_days(run_stats: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def crawl_completeness(decoded: DataFrame) -> DataFrame:
     )
 
     expected = F.col("expected_pages")
-    good = join_lookup(responses.where(is_good), crawls.select(*CRAWL_KEY, expected), CRAWL_KEY, "page_id")
+    good = join_lookup(responses.where(is_good), crawls.drop("first_page"), CRAWL_KEY, "page_id", frequency="good")
     index = F.col("page_no").cast("bigint") - F.col("first_page")
     fetched = good.where((index >= 0) & (index < expected)).select(*CRAWL_KEY, index.alias("index"))
 

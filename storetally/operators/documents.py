@@ -10,13 +10,16 @@ from storetally.functions.arrays import collect_in_order, join_each
 from storetally.functions.numbers import fixed_decimals, grouped, shortest_decimal
 from storetally.functions.products import discount_tag
 from storetally.functions.text import escape_html, non_blank, render
-from storetally.operators.ads import by_spend, format_metrics
+from storetally.operators.ads import CAMPAIGN_COLUMNS, by_spend, format_metrics
+from storetally.operators.common import with_computed
 from storetally.operators.competitors import SNAPSHOT_KEY
 from storetally.operators.daily import order_gap
 from storetally.operators.ranking import number_rows
 from storetally.operators.reports import describe, summary_line
+from storetally.storage.scratch import checkpoint
 
 ENTRIES_PER_PAGE = 2_000
+PAGE_KEY = ["report_date", "page"]
 
 STYLE = (
     "body{font:15px/1.6 sans-serif;color:#222;max-width:60rem;margin:2rem auto;padding:0 1rem}"
@@ -117,10 +120,12 @@ def _overview() -> Column:
     )
 
 
-def _entries(campaigns: DataFrame, lists: DataFrame, analyses: DataFrame) -> DataFrame:
-    """The ``html`` of every campaign row and competitor block."""
-    campaign = describe(_row(*CAMPAIGN_CELLS.values()), name=escape_html("campaign_name"), band=roas_band(F.col("roas")))
-    brand = F.concat_ws(
+def _campaign_row() -> Column:
+    return describe(_row(*CAMPAIGN_CELLS.values()), name=escape_html("campaign_name"), band=roas_band(F.col("roas")))
+
+
+def _brand_block() -> Column:
+    return F.concat_ws(
         "",
         render("<h3>{name}</h3>", name=escape_html("brand")),
         _paragraph("핵심", "highlight"),
@@ -131,13 +136,13 @@ def _entries(campaigns: DataFrame, lists: DataFrame, analyses: DataFrame) -> Dat
         _paragraph("추천 조치", "immediate_action"),
         _list("눈여겨볼 상품", "benchmark_products", _titled("name", "reason")),
     )
-    rows = format_metrics(campaigns).select(
-        "report_date", F.lit("campaigns").alias("section"), "spend", "seq", campaign.alias("html")
-    )
-    blocks = lists.join(analyses, SNAPSHOT_KEY, "full").select(
-        *SNAPSHOT_KEY, F.lit("brands").alias("section"), brand.alias("html")
-    )
-    return rows.unionByName(blocks, allowMissingColumns=True)
+
+
+def _paged(ranked: DataFrame, html: Column, name: str, entries_per_page: int) -> DataFrame:
+    """Per day and page, the number of a section's entries and their HTML."""
+    page = (F.floor((F.col("rank") - 1) / entries_per_page) + 1).cast("int").alias("page")
+    entries = with_computed(ranked, "html", html).groupBy("report_date", page)
+    return entries.agg(F.count("*").alias(name), F.array_join(collect_in_order("html", "rank"), "\n").alias(f"{name}_html"))
 
 
 def report_documents(
@@ -153,26 +158,24 @@ def report_documents(
     A day with more than ``entries_per_page`` campaigns or brands continues on linked pages, so nothing
     is left out and no task has to hold an unbounded document.
     """
-    entries = _entries(campaigns, lists, analyses)
-    numbered = number_rows(entries, [*by_spend(), "brand"], within=["report_date", "section"])
-    page = (F.floor((F.col("rank") - 1) / entries_per_page) + 1).cast("int").alias("page")
-
-    def section(name: str) -> list[Column]:
-        html = F.when(F.col("section") == name, F.col("html"))
-        joined = non_blank(F.array_join(collect_in_order(html, "rank"), "\n"))
-        return [F.count(html).alias(name), joined.alias(f"{name}_html")]
-
-    filled = numbered.groupBy("report_date", page).agg(*section("campaigns"), *section("brands"))
-    lengths = filled.groupBy("report_date").agg(F.max("page").alias("pages"))
-    days = stats.join(briefings, "report_date", "left").select("report_date", _overview().alias("overview"))
-    days = days.join(lengths, "report_date", "left").fillna(1, ["pages"])
-    pages = days.withColumn("page", F.explode(F.sequence(F.lit(1), "pages"))).join(filled, ["report_date", "page"], "left")
+    ranked = format_metrics(number_rows(campaigns.select(*CAMPAIGN_COLUMNS), by_spend(), within=["report_date"]))
+    brands = number_rows(lists.join(analyses, SNAPSHOT_KEY, "full"), ["brand"], within=["report_date"])
+    first_pages = stats.join(briefings, "report_date", "left").select(
+        "report_date", F.lit(1).alias("page"), _overview().alias("overview")
+    )
+    pages = checkpoint(
+        first_pages.join(_paged(ranked, _campaign_row(), "campaigns", entries_per_page), PAGE_KEY, "full")
+        .join(_paged(brands, _brand_block(), "brands", entries_per_page), PAGE_KEY, "full")
+    )
+    # One row per report day, so safe to broadcast.
+    days = pages.groupBy("report_date").agg(F.max("page").alias("pages"), F.count("overview").alias("reported"))
+    pages = pages.join(F.broadcast(days.where(F.col("reported") > 0)), "report_date")
 
     number = F.col("page")
     document = F.concat_ws(
         "\n",
         render(OPENING, style=F.lit(STYLE)),
-        F.when(number == 1, F.col("overview")),
+        "overview",
         render(_table("캠페인", list(CAMPAIGN_CELLS), "{campaigns_html}")),
         render("<h2>경쟁사</h2>{brands_html}"),
         F.when(number < F.col("pages"), render('<p><a href="{next}">다음 쪽</a></p>', next=_file_name(number + 1))),

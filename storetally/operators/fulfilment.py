@@ -68,7 +68,7 @@ def _order_day() -> Column:
 
 
 def _items() -> Column:
-    return order_items(F.col("order_section_list"))
+    return order_items(F.col("order_section_list")).alias("items")
 
 
 def _item_fields(item: Column, *separators: str) -> list[Column]:
@@ -80,12 +80,11 @@ def _item_fields(item: Column, *separators: str) -> list[Column]:
     ]
 
 
-def _lines() -> Column:
-    return F.transform(_items(), lambda item, at: F.struct((at + 1).alias("line_no"), *_item_fields(item))).alias("lines")
-
-
-def _unnest(orders: DataFrame) -> DataFrame:
-    return orders.select("*", F.inline("lines")).drop("lines")
+def _to_lines(orders: DataFrame, *fields: Column) -> DataFrame:
+    """One numbered row per entry of ``items``, with the given fields of that ``item`` or else the usual ones."""
+    header = [name for name in orders.columns if name != "items"]
+    entries = orders.select(*header, F.posexplode("items").alias("at", "item"))
+    return entries.select(*header, (F.col("at") + 1).alias("line_no"), *(fields or _item_fields(F.col("item"))))
 
 
 def _is_waiting() -> Column:
@@ -100,9 +99,8 @@ def selects_order(tabs: Sequence[str] | None = None, first: date | None = None,
 
 def flatten_order_items(orders: DataFrame, keep: Sequence[str] = (), status: str | None = None) -> DataFrame:
     """One line per item of every order row, numbered across sections; ``status`` overrides the order's."""
-    lines = orders.select(
-        *keep, or_blank("order_no").alias("order_no"), _order_day(), *_header(*LINE_HEADER), F.inline(_lines())
-    )
+    header = [*keep, or_blank("order_no").alias("order_no"), _order_day(), *_header(*LINE_HEADER)]
+    lines = _to_lines(orders.select(*header, _items()))
     return lines.withColumn("status", F.lit(status)) if status else lines
 
 
@@ -114,7 +112,8 @@ def order_lines(
     header: Sequence[str] = tuple(LINE_HEADER),
 ) -> DataFrame:
     """The lines of the current orders in some status tabs and dates, with the chosen order fields."""
-    return _unnest(current_orders(orders, [_order_day(), *_header(*header), _lines()], selects_order(tabs, first, last)))
+    columns = [_order_day(), *_header(*header), _items()]
+    return _to_lines(current_orders(orders, columns, selects_order(tabs, first, last)))
 
 
 def shipping_backlog(orders: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
@@ -126,14 +125,16 @@ def shipping_backlog(orders: DataFrame, first: date | None = None, last: date |
         delivery["zipcode"].alias("zipcode"),
         delivery["address"].alias("address"),
     ]
-    columns = [_order_day(), *_header("channel", "orderer"), *recipient, _lines()]
-    lines = _unnest(current_orders(orders, columns, selects_order([AWAITING_SHIPMENT], first, last)))
+    columns = [_order_day(), *_header("channel", "orderer"), *recipient, _items()]
+    lines = _to_lines(current_orders(orders, columns, selects_order([AWAITING_SHIPMENT], first, last)))
     return lines.select("order_no", "line_no", *(name for name in lines.columns[1:] if name != "line_no"))
 
 
 def waiting_lines(orders: DataFrame) -> DataFrame:
-    """The lines awaiting shipment, without recipients."""
-    return order_lines(orders, [AWAITING_SHIPMENT], header=())
+    """The product and quantity of each line awaiting shipment."""
+    item = F.col("item")
+    waiting = current_orders(orders, [_order_day(), _items()], _is_waiting())
+    return _to_lines(waiting, or_blank(item["prod_name"]).alias("product"), item_qty(item).alias("qty"))
 
 
 def backlog_counts(lines: DataFrame) -> DataFrame:

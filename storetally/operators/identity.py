@@ -19,36 +19,43 @@ def identity_groups(bought: DataFrame) -> DataFrame:
     nothing. Each purchase gets its group's lowest ``seq`` as ``group_id``, and the group's totals.
     Purchases with equal contacts form one profile, so the graph has a node per profile, not per order.
     """
-    digits = ascii_digits("phone")
-    rows = bought.select(
+    has_phone = F.col("phone").rlike("[1-9]")
+    rows = bought.where((F.col("member_code") != "") | (F.col("email") != "") | has_phone).select(
         "seq",
         "amount",
         "cust_key",
-        F.when(F.col("phone").rlike("[1-9]"), digits).otherwise("").alias("phone"),
+        F.when(has_phone, ascii_digits("phone")).otherwise("").alias("phone"),
         F.lower("email").alias("email"),
         "member_code",
-    ).where((F.col("member_code") != "") | (F.col("email") != "") | (F.col("phone") != ""))
+    )
     profiles = materialize(
         rows.groupBy(*PROFILE).agg(
             F.min("seq").alias("node"), F.count("*").alias("orders"), F.sum("amount").alias("amount")
         )
     )
 
-    linked = profiles.join(connected_components(_links(profiles)), "node", "left")
-    linked = materialize(linked.withColumn("component", F.coalesce("component", "node")))
+    components = connected_components(_links(profiles))
+    linked = profiles.drop(*IDENTIFIERS).join(components, "node")
     groups = linked.groupBy("component").agg(
         F.min("node").alias("group_id"),
         F.sum("orders").alias("group_orders"),
         F.sum("amount").alias("group_amount"),
         F.count_distinct("cust_key").alias("group_keys"),
+        F.count("*").alias("members"),
+    )
+    shared = join_lookup(components, measured(groups), ["component"], "node", frequency="members")
+    # A profile without links is a group by itself.
+    alone = {"group_id": "node", "group_orders": "orders", "group_amount": "amount", "group_keys": F.lit(1)}
+    described = profiles.join(shared, "node", "left").select(
+        *PROFILE, "orders", *(F.coalesce(name, own).alias(name) for name, own in alone.items())
     )
-    members = join_lookup(rows.drop("amount"), linked.select(*PROFILE, "component"), PROFILE, "seq")
-    return join_lookup(members, measured(groups), ["component"], "seq").select("seq", "cust_key", *groups.columns[1:])
+    return join_lookup(rows, measured(described), PROFILE, "seq", frequency="orders").select("seq", "cust_key", *alone)
 
 
 def _links(profiles: DataFrame) -> DataFrame:
     """An edge from each profile to the first one with the same identifier: a star, never all pairs."""
     mentions = profiles.unpivot("node", IDENTIFIERS, "kind", "value").where(F.col("value") != "")
     firsts = mentions.groupBy("kind", "value").agg(F.min("node").alias("a"), F.count("*").alias("holders"))
-    shared = measured(firsts.where(F.col("holders") > 1).drop("holders"))
-    return join_lookup(mentions, shared, ["kind", "value"], "node").select("a", F.col("node").alias("b"))
+    shared = measured(firsts.where(F.col("holders") > 1))
+    linked = join_lookup(mentions, shared, ["kind", "value"], "node", frequency="holders")
+    return linked.select("a", F.col("node").alias("b"))

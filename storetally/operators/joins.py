@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from storetally.operators.common import estimated_bytes
 from storetally.storage.scratch import checkpoint, materialize
 
-HOT_KEYS = 1_000
 HOT_KEY_SAMPLE = 0.01
 
 
@@ -25,12 +24,19 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt_by: str,
+    how: str = "inner",
+    frequency: str | None = None,
+) -> DataFrame:
     """Join rows to a table that has at most one row per key.
 
-    A small table is broadcast. Otherwise the most frequent keys are found from a sample, and the rows
-    of each are split over a number of tasks in proportion to its share, by the hash of ``salt_by``.
-    The sample only decides where rows are joined, never the result.
+    A small table is broadcast. Otherwise the rows of each frequent key are split, by the hash of
+    ``salt_by``, over a number of tasks in proportion to its share. Shares come from the table's
+    ``frequency`` column or else from a sample of the rows; they decide where rows are joined, never the result.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
@@ -39,17 +45,22 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by
         # A stream cannot be sampled ahead; its batch size limits the rows of one key instead.
         return rows.join(lookup, keys, how)
 
-    hot = F.broadcast(checkpoint(_hot_keys(rows, keys)))
+    if frequency:
+        counts = lookup.select(*keys, F.col(frequency).alias("count"))
+    else:
+        counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
+    hot = F.broadcast(checkpoint(_hot_keys(counts)))
     splits = F.coalesce("_splits", F.lit(1))
     salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), splits))
     copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return salted.drop("_splits").join(copies.drop("_splits"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """At most ``HOT_KEYS`` keys, each with enough ``_splits`` to make its pieces a quarter of an average task."""
-    pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
-    sampled = counts.agg(F.sum("count")).scalar()
-    busiest = counts.orderBy(F.desc("count")).limit(HOT_KEYS)
-    return busiest.select(*keys, F.ceil(F.col("count") * pieces / sampled).alias("_splits"))
+def _hot_keys(counts: DataFrame) -> DataFrame:
+    """The keys with more rows than a quarter of an average task, and the ``_splits`` that bring them down to it.
+
+    There can be at most four such keys per shuffle partition, so the result is safe to broadcast.
+    """
+    pieces = 4 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    splits = F.ceil(F.try_divide(F.col("count") * pieces, counts.agg(F.sum("count")).scalar()))
+    return counts.withColumn("_splits", splits).where(F.col("_splits") > 1).drop("count")

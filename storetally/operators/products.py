@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storetally.functions.dates import within, year_month
 from storetally.functions.products import SEASON_MONTHS, SEASON_NAMES, matches_keyword, product_code, season_of
 from storetally.operators.ranking import number_rows, top_per_group, top_rows
+from storetally.storage.scratch import checkpoint
 
 ALL = "all"
 PERIOD = ["year", "season"]
@@ -58,7 +59,7 @@ def top_products(sales: DataFrame, limit: int = 20, year: int | None = None, sea
 
 def top_products_per_year(sales: DataFrame, limit: int = 10) -> DataFrame:
     """Each year's best sellers, beside the year's distinct orders over all products."""
-    dated = sales.withColumn("year", F.year("order_date")).dropna(subset=["year"])
+    dated = sales.withColumn("year", F.year("order_date")).where(F.isnotnull("year"))
     best = top_per_group(dated.groupBy("year", "product").agg(_total_qty()), ["year"], best_first(), limit)
     years = dated.groupBy("year").agg(_order_count().alias("year_orders"))
     return best.join(F.broadcast(years), "year")
@@ -97,23 +98,22 @@ def with_period_orders(best: DataFrame, sales: DataFrame) -> DataFrame:
 
     ``best`` holds a fixed number of rows per calendar period, so it is safe to broadcast.
     """
-    key = [*PERIOD, "product"]
-    lines = sales.join(F.broadcast(best.select("product").distinct()), "product", "left_semi")
-    listed = lines.select("product", "order_no", _periods("order_date")).join(F.broadcast(best), key, "left_semi")
-    return listed.groupBy(*key).agg(_order_count()).join(F.broadcast(best), key)
+    key, best = [*PERIOD, "product"], F.broadcast(checkpoint(best))
+    lines = sales.join(best, "product", "left_semi").select("product", "order_no", _periods("order_date"))
+    return lines.join(best, key, "left_semi").groupBy(*key).agg(_order_count()).join(best, key)
 
 
 def monthly_quantity_grid(sales: DataFrame) -> DataFrame:
     """Units per month as ``m01`` to ``m12``, one row per year. A month without lines is null."""
     month = F.month("order_date")
     cells = (F.sum(F.when(month == number, F.col("qty"))).alias(f"m{number:02d}") for number in range(1, 13))
-    return sales.dropna(subset=["order_date"]).groupBy(F.year("order_date").alias("year")).agg(*cells, _total_qty())
+    return sales.where(F.isnotnull("order_date")).groupBy(F.year("order_date").alias("year")).agg(*cells, _total_qty())
 
 
 def monthly_trend(sales: DataFrame, keywords: Sequence[str] = ("",)) -> DataFrame:
     """Units and distinct orders per month for the products that match each keyword; ``''`` matches all."""
     hits = (F.when(matches_keyword(F.col("product"), keyword), keyword) for keyword in dict.fromkeys(keywords))
-    matched = sales.withColumn("keyword", F.explode(F.array(*hits))).dropna(subset=["keyword"])
+    matched = sales.withColumn("keyword", F.explode(F.array(*hits))).where(F.isnotnull("keyword"))
     trend = matched.groupBy("keyword", F.trunc("order_date", "month").alias("yearmonth"))
     return trend.agg(_total_qty(), _order_count()).withColumn("yearmonth", year_month("yearmonth"))
 

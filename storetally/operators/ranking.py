@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storetally.operators.joins import measured
 from storetally.storage.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -43,5 +44,5 @@ def number_rows(rows: DataFrame, order: Order, name: str = "rank", within: Seque
     rows_so_far = F.sum("_size").over(Window.partitionBy(*within).orderBy("_range"))
     shifts = sizes.select(*within, "_range", (rows_so_far - F.col("_last")).alias("_shift"))
     # Without groups there is one shift per range. With them, no join key has more rows than one range.
-    shifted = placed.join(shifts if within else F.broadcast(shifts), [*within, "_range"])
+    shifted = placed.join(measured(shifts) if within else F.broadcast(shifts), [*within, "_range"])
     return shifted.select(*rows.columns, (F.col("_at") + F.col("_shift")).alias(name))

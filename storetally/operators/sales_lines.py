@@ -31,11 +31,13 @@ ORIGIN_COLUMNS = ["extract_id", "seq"]
 
 
 def file_layouts(rows: DataFrame) -> DataFrame:
-    """Each export's ``header_row`` and the ``layout`` that the header's width implies."""
+    """Each export's ``header_row``, its number of ``data_rows`` and the ``layout`` that the header's width implies."""
     is_legacy = F.min_by(F.size("cells"), "row_no") >= layouts.LEGACY_FROM_WIDTH
     return measured(
         rows.groupBy("file_id").agg(
-            F.min("row_no").alias("header_row"), F.when(is_legacy, "legacy").otherwise("current").alias("layout")
+            F.min("row_no").alias("header_row"),
+            (F.count("*") - 1).alias("data_rows"),
+            F.when(is_legacy, "legacy").otherwise("current").alias("layout"),
         )
     )
 
@@ -47,7 +49,8 @@ def map_layouts(rows: DataFrame, files: DataFrame) -> DataFrame:
         return F.struct(*(F.get("cells", positions[name]).alias(name) for name in LINE_COLUMNS))
 
     both = rows.select("file_id", "row_no", pick(layouts.CURRENT).alias("current"), pick(layouts.LEGACY).alias("legacy"))
-    data_rows = join_lookup(both, files, ["file_id"], "row_no").where(F.col("row_no") != F.col("header_row"))
+    placed = join_lookup(both, files, ["file_id"], "row_no", frequency="data_rows")
+    data_rows = placed.where(F.col("row_no") != F.col("header_row"))
     line = F.when(F.col("layout") == "legacy", F.col("legacy")).otherwise(F.col("current"))
     return data_rows.withColumn("line", line).select("file_id", "row_no", "line.*")
 
@@ -130,8 +133,9 @@ def apply_extracts(stored: DataFrame, extracted: DataFrame) -> DataFrame:
     skipped, and an older extract loses to a newer stored one, so extracts may come in any order,
     in pieces, or twice.
     """
-    fresh = extracted.join(stored.select("seq").dropna(), "seq", "left_anti")
-    days = stored.select("order_date", "extract_id").union(extracted.select("order_date", "extract_id")).dropna()
+    fresh = extracted.join(stored, "seq", "left_anti")
+    days = stored.select("order_date", "extract_id").union(extracted.select("order_date", "extract_id"))
+    days = days.where(F.isnotnull("extract_id"))
     # One row per calendar day, so safe to broadcast.
     newest = F.broadcast(days.groupBy("order_date").agg(F.max("extract_id").alias("newest")))
     survives = F.col("extract_id").eqNullSafe(F.col("newest")) | F.col("newest").isNull() | (or_blank("status") == "")

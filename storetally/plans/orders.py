@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from storetally.functions.orders import STATUS_TABS
 from storetally.jobs import orders as jobs
 from storetally.operators import fulfilment
-from storetally.sources.tables import read_table
+from storetally.shop import Shop
+from storetally.sources.tables import read_oms_orders, read_table
 from storetally.storage.scratch import scratch_folder
 
 EXPORT_FROM, EXPORT_TO = date(2025, 2, 1), date(2025, 6, 30)
@@ -18,13 +19,13 @@ def order_lines_export(
     spark: SparkSession, data_dir: str, first: date = EXPORT_FROM, last: date = EXPORT_TO, tab: str | None = None
 ) -> DataFrame:
     """Export the order lines of a date range as JSON and read them back."""
-    orders = read_table(spark, data_dir, "oms_orders")
+    orders = read_oms_orders(spark, data_dir)
     return jobs.export_order_lines(orders, scratch_folder(spark, "export"), first, last, tab).rows
 
 
 def shipping_picking_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the picking list: every line awaiting shipment with its recipient."""
-    return jobs.export_picking_list(read_table(spark, data_dir, "oms_orders"), scratch_folder(spark, "export")).rows
+    return jobs.export_picking_list(read_oms_orders(spark, data_dir), scratch_folder(spark, "export")).rows
 
 
 def order_memo_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +35,12 @@ def order_memo_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count orders, lines and money under each status label."""
-    return fulfilment.status_summary(read_table(spark, data_dir, "oms_orders"))
+    return fulfilment.status_summary(read_oms_orders(spark, data_dir, ["qty"]))
 
 
 def order_lines_by_tab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the current order lines into the order desk's status tabs."""
-    lines = fulfilment.order_lines(read_table(spark, data_dir, "oms_orders"), STATUS_TABS, header=("status", "channel"))
+    lines = fulfilment.order_lines(read_oms_orders(spark, data_dir), STATUS_TABS, header=("status", "channel"))
     return lines.select(
         F.col("status").alias("tab"), "order_no", "line_no", "order_date", "channel", "product", "option_name", "qty", "price"
     )
@@ -47,22 +48,22 @@ def order_lines_by_tab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def waiting_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders awaiting shipment with their lines and units."""
-    return fulfilment.waiting_orders(read_table(spark, data_dir, "oms_orders"))
+    return fulfilment.waiting_orders(read_oms_orders(spark, data_dir, ["qty"]))
 
 
 def backlog_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the units awaiting shipment per product family."""
-    return fulfilment.backlog_by_family(fulfilment.waiting_lines(read_table(spark, data_dir, "oms_orders")))
+    return fulfilment.backlog_by_family(Shop(spark, data_dir).waiting_lines)
 
 
 def backlog_top_families(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """Name the product families with the most units waiting, and the size of the backlog."""
-    return fulfilment.top_backlog_families(fulfilment.waiting_lines(read_table(spark, data_dir, "oms_orders")), limit)
+    return fulfilment.top_backlog_families(Shop(spark, data_dir).waiting_lines, limit)
 
 
 def recent_orders(spark: SparkSession, data_dir: str, limit: int = 1_000) -> DataFrame:
     """List the most recent orders."""
-    return fulfilment.recent_orders(read_table(spark, data_dir, "oms_orders"), limit)
+    return fulfilment.recent_orders(read_oms_orders(spark, data_dir, ["qty"]), limit)
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:

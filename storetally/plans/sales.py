@@ -11,7 +11,7 @@ from storetally.models.demand import forecast_demand
 from storetally.operators import products, sales_lines, sketches
 from storetally.operators.baskets import bought_together
 from storetally.shop import Shop
-from storetally.sources.tables import read_table
+from storetally.sources.tables import read_oms_orders, read_table
 from storetally.storage.warehouse import Warehouse
 
 WATCHED_KEYWORDS = ("", "denim", "티셔츠", "린넨%셔츠")
@@ -42,7 +42,7 @@ def sales_refresh_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales lines and replace each extracted day with its newest extract."""
     warehouse = Warehouse.temporary(spark)
     jobs.overwrite_product_sales(read_table(spark, data_dir, "stored_sales"), warehouse)
-    jobs.refresh_sales(read_table(spark, data_dir, "oms_orders"), warehouse)
+    jobs.refresh_sales(read_oms_orders(spark, data_dir), warehouse)
     return jobs.read_product_sales(warehouse)
 
 
@@ -91,7 +91,7 @@ def product_code_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def refreshed_product_ranking(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """Rank the best sellers after applying the order extracts, beside where they stood before."""
     stored = sales_lines.as_product_sales(read_table(spark, data_dir, "stored_sales"))
-    extracted = sales_lines.oms_lines_to_sales(read_table(spark, data_dir, "oms_orders"))
+    extracted = sales_lines.oms_lines_to_sales(read_oms_orders(spark, data_dir))
     return products.ranking_movement(stored, sales_lines.apply_extracts(stored, extracted), limit)
 
 

@@ -1,5 +1,7 @@
 """DuckDB SQL for the expressions and datasets that several queries have in common."""
 
+import json
+
 AMOUNT_TIER = """CASE WHEN {0} < 100000 THEN '10만원미만' WHEN {0} < 200000 THEN '10-20만원'
     WHEN {0} < 300000 THEN '20-30만원' WHEN {0} < 400000 THEN '30-40만원' ELSE '40만원이상' END"""
 
@@ -154,6 +156,12 @@ campaign_figures AS (
     FROM campaign_figures WHERE spend > 0
 )"""
 
+
+def _entries(name: str, /, **types: str) -> str:
+    fields = ", ".join(f"{field} := e.{field}" for field in types)
+    return f"coalesce([struct_pack({fields}) FOR e IN from_json(document -> '{name}', '{json.dumps([types])}')], []) AS {name}"
+
+
 REPLIES = rf"""
 reply_texts AS (
     SELECT *, {strip("if(contains(reply, '```'), regexp_replace(split_part(reply, '```', 2), '^json', ''), reply)")} AS text
@@ -172,10 +180,8 @@ reply_texts AS (
     FROM reply_repairs
 ), briefings AS (
     SELECT report_date, reply_id, coalesce(document ->> 'overall_assessment', '') AS overall_assessment,
-        coalesce(from_json(document -> 'weekly_trends', '[{{"rank": "INT", "title": "TEXT", "description": "TEXT"}}]'), [])
-            AS weekly_trends,
-        coalesce(from_json(document -> 'action_items', '[{{"priority": "INT", "action": "TEXT", "reason": "TEXT"}}]'), [])
-            AS action_items,
+        {_entries("weekly_trends", rank="INT", title="TEXT", description="TEXT")},
+        {_entries("action_items", priority="INT", action="TEXT", reason="TEXT")},
         coalesce(from_json(document -> 'optimization_suggestions', '["TEXT"]'), []) AS optimization_suggestions
     FROM recovered WHERE kind = 'briefing' QUALIFY reply_id = max(reply_id) OVER (PARTITION BY report_date)
 ), competitor_analyses AS (
@@ -183,8 +189,7 @@ reply_texts AS (
         if(status = 'failed', '분석 데이터 부족', coalesce(document ->> 'highlight', '')) AS highlight,
         if(status = 'failed', '분석 실패', coalesce(document ->> 'strength', '')) AS strength,
         coalesce(document ->> 'gap', '') AS gap, coalesce(document ->> 'immediate_action', '') AS immediate_action,
-        coalesce(from_json(document -> 'benchmark_products', '[{{"name": "TEXT", "reason": "TEXT"}}]'), [])
-            AS benchmark_products
+        {_entries("benchmark_products", name="TEXT", reason="TEXT")}
     FROM recovered WHERE kind = 'competitor' AND (status = 'failed' OR len(json_keys(document)) > 0)
     QUALIFY reply_id = max(reply_id) OVER (PARTITION BY report_date, brand)
 )"""

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storetally.functions.chat import INTENT_RULES, IntentRules
 from storetally.functions.dates import SHOP_TIME_ZONE
-from storetally.operators import ads, analyses, chat, competitors, customers, daily, sales_lines
+from storetally.operators import ads, analyses, chat, competitors, customers, daily, fulfilment, sales_lines
 from storetally.operators.runs import latest_runs
-from storetally.sources.tables import read_table
+from storetally.sources.tables import read_oms_orders, read_table
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,11 @@ class Shop:
         """The cleaned and deduplicated order lines of the spreadsheet exports."""
         return sales_lines.export_sales(self.table("export_rows"))
 
+    @cached_property
+    def waiting_lines(self) -> DataFrame:
+        """The products and quantities awaiting shipment."""
+        return fulfilment.waiting_lines(read_oms_orders(self.spark, self.data_dir, ["prod_name", "qty"]))
+
     @cached_property
     def day_orders(self) -> DataFrame:
         """The storefront orders that count toward a day's revenue."""

@@ -3,6 +3,8 @@
 ``seq`` and the ``*_id`` columns give the order of arrival, which a DataFrame does not keep.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import StructType
 
 SHOP_ORDER = """
@@ -11,18 +13,25 @@ SHOP_ORDER = """
     orderer: struct<name: string, call: string, email: string, member_code: string>
 """
 
-OMS_ORDER_AND_ITEMS = """
+OMS_HEADER = """
     order_no: string, order_date: string, orderer_name: string, orderer_call: string,
     receiver_name: string, receiver_phone: string, receiver_address: string,
-    sale_channel_name: string, section_status_cd: string, payment_price: bigint,
-    order_section_list: array<struct<order_section_item_list: array<struct<
-        order_section_item_no: string, prod_name: string, qty: bigint, item_price: bigint,
-        base_item_price: bigint, image_url: string, option_info: array<struct<key: string, value: string>>
-    >>>>
+    sale_channel_name: string, section_status_cd: string, payment_price: bigint
 """
 
-OMS_ORDER = f"""
-    {OMS_ORDER_AND_ITEMS},
+OMS_ITEM_TYPES = {
+    "order_section_item_no": "string",
+    "prod_name": "string",
+    "qty": "bigint",
+    "item_price": "bigint",
+    "base_item_price": "bigint",
+    "image_url": "string",
+    "option_info": "array<struct<key: string, value: string>>",
+}
+# The item fields that an order line is made of.
+LINE_FIELDS = ("prod_name", "qty", "item_price", "option_info")
+
+OMS_DETAILS = """
     order_delivery_list: array<struct<
         receiver_name: string, receiver_call: string, zipcode: string, addr1: string, addr2: string, memo: string
     >>,
@@ -33,6 +42,15 @@ OMS_ORDER = f"""
     order_memos: array<struct<memo: string, name: string, wtime: string, is_done: string, is_del: string>>
 """
 
+
+def oms_sections(item_fields: Iterable[str]) -> str:
+    """The declaration of an order's sections, with the given fields in each item."""
+    item = ", ".join(f"{name}: {OMS_ITEM_TYPES[name]}" for name in item_fields)
+    return f"order_section_list: array<struct<order_section_item_list: array<struct<{item}>>>>"
+
+
+OMS_ORDER = f"{OMS_HEADER}, {oms_sections(OMS_ITEM_TYPES)}, {OMS_DETAILS}"
+
 AD_FIGURES = """
     spend: string, impressions: string, reach: string, clicks: string, ctr: string, cpc: string,
     actions: array<struct<action_type: string, value: string>>,
@@ -73,3 +91,9 @@ TABLE_FIELDS = {
 def table_schema(name: str) -> StructType:
     """The schema of an input table. Needs a running session."""
     return StructType.fromDDL(f"struct<{TABLE_FIELDS[name]}>")
+
+
+def oms_schema(item_fields: Iterable[str]) -> StructType:
+    """The schema of ``oms_orders`` with only some fields in each item."""
+    fields = TABLE_FIELDS["oms_orders"].replace(oms_sections(OMS_ITEM_TYPES), oms_sections(item_fields))
+    return StructType.fromDDL(f"struct<{fields}>")

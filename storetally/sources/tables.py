@@ -1,8 +1,10 @@
 """The raw input tables, each a Parquet file or folder called ``<name>.parquet``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from storetally.sources.schemas import table_schema
+from storetally.sources.schemas import LINE_FIELDS, oms_schema, table_schema
 from storetally.storage.files import Folder
 
 
@@ -11,6 +13,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(table_schema(name)).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_oms_orders(spark: SparkSession, data_dir: str, item_fields: Sequence[str] = LINE_FIELDS) -> DataFrame:
+    """Read ``oms_orders`` with only some item fields, which Spark cannot prune by itself inside a list of lists."""
+    return spark.read.schema(oms_schema(item_fields)).parquet(f"{data_dir}/oms_orders.parquet")
+
+
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """Read an input table, or give ``None`` if it has not been delivered."""
     return read_table(spark, data_dir, name) if Folder(spark, f"{data_dir}/{name}.parquet").exists() else None
