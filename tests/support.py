@@ -1,17 +1,42 @@
-"""Comparing results, and DuckDB over the input tables."""
+"""Building input tables and comparing results."""
 
 import json
 import math
+from collections.abc import Mapping, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from storetally.sources.schemas import TABLE_FIELDS
 
 
-def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
-    """An in-memory connection with a view for each input table, be it a file or a folder."""
+def arrow_table(fields: str, records: Sequence[dict | tuple]) -> pa.Table:
+    """Records under the schema of the named input table, or of a field list."""
+    schema = to_arrow_schema(StructType.fromDDL(f"struct<{TABLE_FIELDS.get(fields, fields)}>"))
+    named = [record if isinstance(record, dict) else dict(zip(schema.names, record)) for record in records]
+    return pa.Table.from_pylist(named, schema)
+
+
+def write_tables(folder: Path, tables: Mapping[str, Sequence[dict | tuple]]) -> str:
+    """Write records as input tables and return their folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, records in tables.items():
+        pq.write_table(arrow_table(name, records), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark starts from, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-memory connection with a view for each input table."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
     for name in TABLE_FIELDS:
