@@ -6,6 +6,7 @@ import pkgutil
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import asdict
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -15,15 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from storetally.functions.chat import INTENT_RULES
 from storetally.functions.dates import SHOP_TIME_ZONE, time_zone
 from storetally.functions.orders import STATUS_TABS
+from storetally.functions.products import SEASON_NAMES
 from storetally.jobs import chat, customers, daily, ingest, orders, reports, sales
+from storetally.operators import products
 from storetally.operators.commentary import LanguageModel
 from storetally.operators.customer_lists import VIEWS, CustomerSearch
 from storetally.plans import named_queries
-from storetally.session import build_session
+from storetally.session import STREAM_SETTINGS, build_session
 from storetally.shop import Shop
 from storetally.sources.exports import NoExports, read_csv_exports, read_workbook_files
 from storetally.sources.pages import read_landed_pages
-from storetally.sources.tables import read_table, stream_table
+from storetally.sources.tables import read_oms_orders, read_table, stream_table
 from storetally.storage.exports import current_export, write_json
 from storetally.storage.run_log import DEFAULT_LEASE, AlreadyRunning
 from storetally.storage.warehouse import Warehouse
@@ -31,6 +34,8 @@ from storetally.streaming import tables as streams
 
 Handler = Callable[[SparkSession, Namespace], dict]
 
+ROWS_SHOWN = 50
+
 
 def json_file(path: str) -> dict:
     """The content of a local JSON file."""
@@ -47,6 +52,15 @@ def hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def setting(text: str) -> tuple[str, object]:
+    """A ``name=value`` pair whose value is JSON, an ISO date or time, or else plain text."""
+    name, value = text.split("=", 1)
+    for parse in (json.loads, date.fromisoformat, datetime.fromisoformat):
+        with suppress(ValueError):
+            return name, parse(value)
+    return name, value
+
+
 # The input table that each stream follows.
 STREAM_SOURCES = {
     "daily_shop_stats": "shop_orders",
@@ -62,7 +76,10 @@ OPTIONS = {
     "--landing": {"help": "folder in which the input files arrive"},
     "--warehouse": {"help": "folder with the stored tables"},
     "--output": {"help": "folder for the export"},
-    "--tz": {"default": SHOP_TIME_ZONE, "help": "the shop's time zone, as an offset or a region (default: %(default)s)"},
+    "--tz": {
+        "default": SHOP_TIME_ZONE,
+        "help": "the shop's time zone, as an offset or a region (default: %(default)s)",
+    },
     "--grain": {"choices": ("month", "day"), "default": "month", "help": "what one folder of a new dated table holds"},
     "--day": {"type": date.fromisoformat, "help": "one report day (default: all)"},
     "--from": {"dest": "first", "type": date.fromisoformat, "help": "first order date"},
@@ -76,13 +93,20 @@ OPTIONS = {
     "--csv": {"nargs": "+", "help": "CSV files or folders, in load order"},
     "--xlsx": {"nargs": "+", "help": ".xlsx files or folders, in load order"},
     "--single-line": {"action": "store_true", "help": "no CSV cell holds a line break, so large files can be split"},
-    "--feed": {"choices": list(ingest.INGESTS)},
+    "--feed": {"choices": list(ingest.INGESTS), "help": "the API that sent the responses"},
     "--rules": {"type": json_file, "default": INTENT_RULES, "help": "JSON file of intent: [keywords], by priority"},
     "--model": {"type": language_model, "help": "module:function that turns a prompt into a reply"},
-    "--table": {"choices": list(STREAM_SOURCES)},
+    "--table": {"choices": list(STREAM_SOURCES), "help": "the table to keep current"},
     "--interval": {"help": "keep running with a batch this often, e.g. '5 minutes' (default: catch up and stop)"},
-    "--files-per-batch": {"type": int, "default": 1_000},
+    "--files-per-batch": {"type": int, "default": 1_000, "help": "most files in one batch (default: %(default)s)"},
     "--name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "--set": {"type": setting, "nargs": "+", "default": [], "help": "the query's parameters, e.g. as_of=2025-08-01"},
+    "--stored": {"help": "the name of a warehouse table"},
+    "--where": {"default": "true", "help": "a Spark SQL condition on its rows"},
+    "--year": {"type": int, "help": "one calendar year (default: all)"},
+    "--season": {"choices": [*SEASON_NAMES, *SEASON_NAMES.values()], "help": "one season (default: all)"},
+    "--limit": {"type": int, "default": 20, "help": "length of the ranking (default: %(default)s)"},
+    "--keywords": {"nargs": "+", "default": [""], "help": "pieces of product names (default: the whole range)"},
 }
 
 COMMANDS: dict[str, tuple[Handler, str]] = {}
@@ -106,6 +130,13 @@ def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_landed_pages(spark, args.landing) if args.landing else read_table(spark, args.input, "api_pages")
 
 
+def _export_or_show(rows: DataFrame, args: Namespace) -> dict:
+    if args.output:
+        return {"folder": write_json(rows, args.output)}
+    rows.show(ROWS_SHOWN, truncate=60)
+    return {"columns": rows.columns}
+
+
 def _line_counts(export: orders.LineExport) -> dict:
     return {"folder": export.folder, "orders": export.orders, "lines": export.lines}
 
@@ -126,7 +157,9 @@ def rebuild_customers(spark: SparkSession, args: Namespace) -> dict:
 @command("--input|--landing --warehouse [--tz] [--lease-hours]")
 def update_customers(spark: SparkSession, args: Namespace) -> dict:
     """Rebuild the customer table from the storefront crawls that are complete."""
-    return asdict(customers.update_customers(_responses(spark, args), _warehouse(spark, args), args.tz, args.lease_hours))
+    return asdict(
+        customers.update_customers(_responses(spark, args), _warehouse(spark, args), args.tz, args.lease_hours)
+    )
 
 
 @command("--input --warehouse [--tz]")
@@ -176,7 +209,7 @@ def import_sales(spark: SparkSession, args: Namespace) -> dict:
 def refresh_sales(spark: SparkSession, args: Namespace) -> dict:
     """Replace the extracted days in the sales table."""
     warehouse = _warehouse(spark, args)
-    sales.refresh_sales(read_table(spark, args.input, "oms_orders"), warehouse)
+    sales.refresh_sales(read_oms_orders(spark, args.input), warehouse)
     return {"stored": sales.read_product_sales(warehouse).count()}
 
 
@@ -184,7 +217,7 @@ def refresh_sales(spark: SparkSession, args: Namespace) -> dict:
 def export_order_lines(spark: SparkSession, args: Namespace) -> dict:
     """Export order lines as JSON lines. Each date defaults to yesterday."""
     yesterday = datetime.now(time_zone(args.tz)).date() - timedelta(days=1)
-    oms_orders = read_table(spark, args.input, "oms_orders")
+    oms_orders = read_oms_orders(spark, args.input)
     first, last = args.first or yesterday, args.last or yesterday
     return _line_counts(orders.export_order_lines(oms_orders, args.output, first, last, args.tab))
 
@@ -192,7 +225,7 @@ def export_order_lines(spark: SparkSession, args: Namespace) -> dict:
 @command("--input --output [--from] [--to]")
 def export_picking_list(spark: SparkSession, args: Namespace) -> dict:
     """Export the lines awaiting shipment as CSV."""
-    oms_orders = read_table(spark, args.input, "oms_orders")
+    oms_orders = read_oms_orders(spark, args.input)
     return _line_counts(orders.export_picking_list(oms_orders, args.output, args.first, args.last))
 
 
@@ -200,7 +233,10 @@ def export_picking_list(spark: SparkSession, args: Namespace) -> dict:
 def run_daily(spark: SparkSession, args: Namespace) -> dict:
     """Store the stats, campaigns, competitor lists and analyses of one report day or all."""
     sources = daily.DailySources.read(spark, args.input)
-    return {"written": daily.run_daily(sources, _warehouse(spark, args), args.day, args.tz), "missing": sources.missing()}
+    return {
+        "written": daily.run_daily(sources, _warehouse(spark, args), args.day, args.tz),
+        "missing": sources.missing(),
+    }
 
 
 @command("--input --warehouse [--tz]")
@@ -227,7 +263,9 @@ def write_commentary(spark: SparkSession, args: Namespace) -> dict:
 @command("--input --warehouse [--rules]")
 def route_chat(spark: SparkSession, args: Namespace) -> dict:
     """Store each chat request's route and intent, and log the blocked senders."""
-    return {"messages": chat.route_chat(Shop(spark, args.input, intent_rules=args.rules), _warehouse(spark, args)).count()}
+    return {
+        "messages": chat.route_chat(Shop(spark, args.input, intent_rules=args.rules), _warehouse(spark, args)).count()
+    }
 
 
 @command("--input --warehouse [--rules] [--model] [--tz]")
@@ -240,6 +278,9 @@ def answer_chat(spark: SparkSession, args: Namespace) -> dict:
 @command("--table --landing --warehouse [--input] [--interval] [--files-per-batch] [--rules] [--tz] [--grain]")
 def follow(spark: SparkSession, args: Namespace) -> dict:
     """Keep a table current from arriving Parquet files. Chat counts also need --input for the allow-list."""
+    for name, value in STREAM_SETTINGS.items():
+        if not spark.sparkContext.getConf().contains(name):
+            spark.conf.set(name, value)
     rows = stream_table(spark, args.landing, STREAM_SOURCES[args.table], args.files_per_batch)
     target = _warehouse(spark, args), args.interval
     starts = {
@@ -257,14 +298,37 @@ def follow(spark: SparkSession, args: Namespace) -> dict:
     return {"table": args.table, "last_batch": stream.lastProgress and stream.lastProgress["batchId"]}
 
 
-@command("--name --input [--output]")
+@command("--warehouse [--year] [--season] [--limit] [--output]")
+def top_products(spark: SparkSession, args: Namespace) -> dict:
+    """Show or export the best sellers of the stored sales table."""
+    lines = sales.read_product_sales(_warehouse(spark, args), args.year)
+    return _export_or_show(products.top_products(lines, args.limit, season=args.season), args)
+
+
+@command("--warehouse [--keywords] [--output]")
+def sales_trend(spark: SparkSession, args: Namespace) -> dict:
+    """Show or export monthly units and orders from the stored sales table."""
+    trend = products.monthly_trend(sales.read_product_sales(_warehouse(spark, args)), args.keywords)
+    return _export_or_show(trend.orderBy("keyword", "yearmonth"), args)
+
+
+@command("--stored --warehouse [--where] [--output]")
+def show_table(spark: SparkSession, args: Namespace) -> dict:
+    """Show or export the rows of a stored table."""
+    return _export_or_show(_warehouse(spark, args)[args.stored].read().where(args.where), args)
+
+
+@command("--warehouse")
+def status(spark: SparkSession, args: Namespace) -> dict:
+    """Give the last customer update, and the folders of old table versions that may be cleared."""
+    warehouse = _warehouse(spark, args)
+    return {"customer_update": customers.update_log(warehouse).latest(), "unused": warehouse.unused_paths()}
+
+
+@command("--name --input [--set] [--output]")
 def query(spark: SparkSession, args: Namespace) -> dict:
-    """Run a named query, and export its rows as JSON lines or show the first ones."""
-    rows = named_queries()[args.name](spark, args.input)
-    if args.output:
-        return {"folder": write_json(rows, args.output)}
-    rows.show(truncate=60)
-    return {"columns": rows.columns}
+    """Show or export the result of a named query."""
+    return _export_or_show(named_queries()[args.name](spark, args.input, **dict(args.set)), args)
 
 
 def build_parser() -> ArgumentParser:

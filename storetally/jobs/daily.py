@@ -32,7 +32,9 @@ class DailySources:
     def read(cls, spark: SparkSession, data_dir: str) -> "DailySources":
         """Whichever of the inputs lie in a folder."""
         required, *optional = (source.name for source in fields(cls))
-        return cls(read_table(spark, data_dir, required), *(read_optional_table(spark, data_dir, name) for name in optional))
+        return cls(
+            read_table(spark, data_dir, required), *(read_optional_table(spark, data_dir, name) for name in optional)
+        )
 
     def missing(self) -> list[str]:
         """The names of the inputs that are not there."""
@@ -62,7 +64,9 @@ def replace_competitor_days(listings: DataFrame, runs: DataFrame, warehouse: War
 
 def upsert_briefing_analyses(replies: DataFrame, warehouse: Warehouse) -> None:
     """Insert or replace days in ``briefing_analysis``, unless a later reply is already stored."""
-    warehouse["briefing_analysis"].upsert(analyses.encode_lists(analyses.briefing_analyses(replies)), newer_by="reply_id")
+    warehouse["briefing_analysis"].upsert(
+        analyses.encode_lists(analyses.briefing_analyses(replies)), newer_by="reply_id"
+    )
 
 
 def read_briefing_analyses(warehouse: Warehouse) -> DataFrame:
@@ -75,7 +79,9 @@ def upsert_competitor_analyses(replies: DataFrame, warehouse: Warehouse) -> None
     warehouse["competitor_analysis"].upsert(analyses.competitor_analyses(replies), newer_by="reply_id")
 
 
-def run_daily(sources: DailySources, warehouse: Warehouse, day: date | None = None, tz: str = SHOP_TIME_ZONE) -> list[str]:
+def run_daily(
+    sources: DailySources, warehouse: Warehouse, day: date | None = None, tz: str = SHOP_TIME_ZONE
+) -> list[str]:
     """Store the stats, campaigns, competitor lists and analyses of one report day, or of all.
 
     The tables are written independently. One whose input is missing is left as it is, except that
@@ -90,7 +96,9 @@ def run_daily(sources: DailySources, warehouse: Warehouse, day: date | None = No
     runs = of_day(sources.daily_runs)
     orders = empty_table(warehouse.spark, "shop_orders") if sources.shop_orders is None else sources.shop_orders
 
-    steps = {"daily_stats": lambda: upsert_daily_stats(daily.daily_stats(runs, daily.day_orders(orders, tz, day)), warehouse)}
+    steps = {
+        "daily_stats": lambda: upsert_daily_stats(daily.daily_stats(runs, daily.day_orders(orders, tz, day)), warehouse)
+    }
     if sources.ad_campaign_rows is not None:
         steps["campaigns"] = lambda: replace_campaign_days(sources.ad_campaign_rows, runs, warehouse)
     if sources.competitor_listings is not None:

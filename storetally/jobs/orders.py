@@ -54,7 +54,9 @@ def export_order_lines(orders: DataFrame, output: str, first: date, last: date,
     return _report(folder, exports.read_json(orders.sparkSession, output, rows.schema))
 
 
-def export_picking_list(orders: DataFrame, output: str, first: date | None = None, last: date | None = None) -> LineExport:
+def export_picking_list(
+    orders: DataFrame, output: str, first: date | None = None, last: date | None = None
+) -> LineExport:
     """Export the lines awaiting shipment as CSV, with the lines of an order next to each other."""
     lines = checkpoint(fulfilment.shipping_backlog(orders, first, last))
     return _report(exports.write_csv(lines.orderBy("order_no", "line_no").drop("line_no"), output), lines)

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storetally.jobs.daily import upsert_briefing_analyses, upsert_competitor_analyses
 from storetally.operators.commentary import LanguageModel, ask_model, commentary_prompts
-from storetally.operators.competitors import competitor_comparison
 from storetally.operators.documents import report_documents
 from storetally.operators.ranking import number_rows
 from storetally.operators.reports import analysis_context
@@ -45,14 +45,14 @@ def export_analysis_context(shop: Shop, output: str) -> DataFrame:
 
 def daily_prompts(shop: Shop) -> DataFrame:
     """The briefing and competitor prompts of every day."""
-    stats = materialize(shop.daily_stats)
-    return commentary_prompts(analysis_context(stats, shop.campaigns), competitor_comparison(shop.competitor_lists, stats))
+    return commentary_prompts(materialize(shop.daily_stats), shop.campaigns, shop.competitor_lists)
 
 
 def write_commentary(prompts: DataFrame, model: LanguageModel, warehouse: Warehouse) -> CommentaryResult:
     """Ask the model the prompts that have no reply in ``model_replies`` yet, and store its replies there.
 
-    A prompt whose calls all fail is listed in ``model_errors`` and asked again by the next run.
+    The two analysis tables are brought up to date from the stored replies. A prompt whose calls all
+    fail is listed in ``model_errors`` and asked again by the next run.
     """
     table, last_id = warehouse["model_replies"], 0
     if table.exists():
@@ -63,8 +63,12 @@ def write_commentary(prompts: DataFrame, model: LanguageModel, warehouse: Wareho
     results = materialize(ask_model(prompts, model))
     answered = F.col("answer").isNotNull()
     replies = number_rows(results.where(answered), table.keys, "number")
-    table.upsert(replies.select((F.col("number") + last_id).alias("reply_id"), *table.keys, F.col("answer").alias("reply")))
+    table.upsert(
+        replies.select((F.col("number") + last_id).alias("reply_id"), *table.keys, F.col("answer").alias("reply"))
+    )
     warehouse["model_errors"].replace(results.where(~answered).drop("answer"))
+    upsert_briefing_analyses(table.read(), warehouse)
+    upsert_competitor_analyses(table.read(), warehouse)
 
     result = CommentaryResult(*results.agg(F.count_if(answered), F.count_if(~answered)).first())
     log.info("%s", result)

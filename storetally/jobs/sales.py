@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,11 @@ class LoadResult:
     stored: int
 
 
-def read_product_sales(warehouse: Warehouse) -> DataFrame:
-    """The stored sales lines, without the columns that only refreshes use."""
-    return warehouse["product_sales"].read().select(*sales_lines.SALES_COLUMNS)
+def read_product_sales(warehouse: Warehouse, year: int | None = None) -> DataFrame:
+    """The stored sales lines, or only one year's folders of them, without the columns that refreshes use."""
+    table = warehouse["product_sales"]
+    lines = table.read_between(date(year, 1, 1), date(year, 12, 31)) if year else table.read()
+    return lines.select(*sales_lines.SALES_COLUMNS)
 
 
 def overwrite_product_sales(lines: DataFrame, warehouse: Warehouse) -> None:

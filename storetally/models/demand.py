@@ -61,8 +61,14 @@ def forecast_demand(sales: DataFrame) -> DataFrame:
     histories = checkpoint(monthly_histories(sales))
     trials = histories.withColumn("weight", F.explode(F.lit(SMOOTHING_WEIGHTS)))
     errors = trials.groupBy("weight").agg(F.round(F.sum(_smooth(F.col("weight"))["error"]), 6).alias("error"))
-    fitted = histories.withColumn("weight", errors.agg(F.min_by("weight", F.struct("error", -F.col("weight")))).scalar())
+    fitted = histories.withColumn(
+        "weight", errors.agg(F.min_by("weight", F.struct("error", -F.col("weight")))).scalar()
+    )
     forecast = F.greatest(_smooth(F.col("weight"))["level"], F.lit(0.0)) * _days_in(F.col("target"))
     return fitted.select(
-        "product", year_month("target").alias("target_month"), "previous_qty", "actual_qty", forecast.alias("forecast_qty")
+        "product",
+        year_month("target").alias("target_month"),
+        "previous_qty",
+        "actual_qty",
+        forecast.alias("forecast_qty"),
     )

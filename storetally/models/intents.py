@@ -44,7 +44,9 @@ def suggest_intents(questions: DataFrame, train_before: datetime) -> DataFrame:
         return asked.drop("utterance").withColumns(unknown)
 
     label = (F.array_position(F.lit(intents), F.col("keyword_intent")) - 1).cast("double").alias("label")
-    model = NaiveBayes(smoothing=0.1, weightCol="count").fit(_with_features(training.groupBy("utterance", label).count()))
+    model = NaiveBayes(smoothing=0.1, weightCol="count").fit(
+        _with_features(training.groupBy("utterance", label).count())
+    )
 
     predictions = model.transform(_with_features(asked.select("utterance").distinct())).select(
         "utterance",

@@ -58,7 +58,9 @@ def fit_repeat_model(histories: DataFrame) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def score_repeat_buyers(bought: DataFrame, train_at: date, score_at: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def score_repeat_buyers(
+    bought: DataFrame, train_at: date, score_at: date, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
     """Learn from the customers at one date and give each customer's ``probability`` at a later one."""
     if train_at + timedelta(days=horizon_days) > score_at:
         raise ValueError("the training outcomes must be known by the scoring date")

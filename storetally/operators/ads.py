@@ -31,7 +31,9 @@ NO_VALUE = "—"
 def with_returns(figures: DataFrame) -> DataFrame:
     """Add ``roas`` and ``cpa`` to rows with spend, purchases and purchase value."""
     spend = F.col("spend")
-    return figures.withColumns({"roas": ad_roas(F.col("purchase_value"), spend), "cpa": ad_cpa(spend, F.col("purchases"))})
+    return figures.withColumns(
+        {"roas": ad_roas(F.col("purchase_value"), spend), "cpa": ad_cpa(spend, F.col("purchases"))}
+    )
 
 
 def account_metrics(runs: DataFrame) -> DataFrame:

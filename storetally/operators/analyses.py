@@ -9,7 +9,7 @@ from storetally.functions.arrays import let, or_empty
 from storetally.functions.json_text import decode_list, encode_list, is_empty_object, is_object, parse_object
 from storetally.functions.replies import repair_json, unfence
 from storetally.functions.text import or_blank
-from storetally.operators.common import latest_per_key, on_day, with_computed
+from storetally.operators.common import latest_per_key, on_day, spread, with_computed
 
 BRIEFING, COMPETITOR = "briefing", "competitor"
 
@@ -25,9 +25,10 @@ BRIEFING_FIELDS = ", ".join(
 
 # The texts of a competitor analysis and what each says when the reply is unusable.
 COMPETITOR_FALLBACK = {"highlight": "분석 데이터 부족", "strength": "분석 실패", "gap": "", "immediate_action": ""}
-COMPETITOR_FIELDS = ", ".join(
-    [*(f"{name}: string" for name in COMPETITOR_FALLBACK), "benchmark_products: array<struct<name: string, reason: string>>"]
-)
+COMPETITOR_FIELDS = """
+    highlight: string, strength: string, gap: string, immediate_action: string,
+    benchmark_products: array<struct<name: string, reason: string>>
+"""
 
 
 def recover_replies(replies: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def recover_replies(replies: DataFrame) -> DataFrame:
         return F.when(is_object(document), F.struct(F.lit(status).alias("status"), document.alias("document")))
 
     repaired = F.when(F.col("kind") == BRIEFING, let(repair_json(text), lambda mended: accepted("repaired", mended)))
-    texts = with_computed(replies, "text", unfence("reply"))
+    texts = with_computed(spread(replies, "reply_id"), "text", unfence("reply"))
     return with_computed(texts, "found", F.coalesce(accepted("ok", text), repaired)).select(
         "reply_id", "kind", F.coalesce("found.status", F.lit("failed")).alias("status"), "found.document"
     )

@@ -13,6 +13,7 @@ from storetally.functions.numbers import or_zero
 from storetally.functions.text import contains_any, truncate_text
 from storetally.operators.chat import ANSWER, tag_message_periods
 from storetally.operators.daily import SHOP_FIGURES
+from storetally.operators.joins import join_lookup, measured
 from storetally.operators.products import ALL, PERIOD, period_best_sellers
 from storetally.operators.runs import with_current_run
 
@@ -39,7 +40,9 @@ def asks_for_latest_figures() -> Column:
     )
 
 
-def answer_metric_questions(routed: DataFrame, runs: DataFrame, run_stats: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+def answer_metric_questions(
+    routed: DataFrame, runs: DataFrame, run_stats: DataFrame, tz: str = SHOP_TIME_ZONE
+) -> DataFrame:
     """Answer shop and ad questions from the run that was current when each was asked.
 
     ``run_stats`` comes from :func:`~.daily.stats_at_start`. A question that plain figures do not answer
@@ -48,7 +51,8 @@ def answer_metric_questions(routed: DataFrame, runs: DataFrame, run_stats: DataF
     questions = questions_about(routed, "shop", "ads").select(
         "message_id", "received_at", "intent", asks_for_latest_figures().alias("plain")
     )
-    answered = with_current_run(questions, runs, "received_at").join(run_stats, "run_id", "left")
+    asked = with_current_run(questions, runs, "received_at")
+    answered = join_lookup(asked, measured(run_stats), ["run_id"], "message_id", "left")
 
     for_shop = F.col("plain") & (F.col("intent") == "shop") & (F.col("shop_revenue") > 0)
     for_ads = F.col("plain") & (F.col("intent") == "ads") & F.col("run_id").isNotNull()
@@ -83,7 +87,15 @@ def answer_product_questions(routed: DataFrame, sales: DataFrame, limit: int = P
     """The best sellers of the period that each product question names; rank 0 if it has no sales."""
     questions = with_asked_period(questions_about(routed, "products")).withColumn("span", sales_year_span(sales))
     # A fixed number of rows per calendar period, so safe to broadcast.
-    best = period_best_sellers(sales, limit).withColumn("short_name", truncate_text(F.col("product"), PRODUCT_NAME_LENGTH))
+    best = period_best_sellers(sales, limit).withColumn(
+        "short_name", truncate_text(F.col("product"), PRODUCT_NAME_LENGTH)
+    )
     return questions.join(F.broadcast(best), PERIOD, "left").select(
-        "message_id", or_zero("rank").alias("rank"), "period_label", "short_name", "total_qty", "total_revenue", "span.*"
+        "message_id",
+        or_zero("rank").alias("rank"),
+        "period_label",
+        "short_name",
+        "total_qty",
+        "total_revenue",
+        "span.*",
     )

@@ -1,9 +1,10 @@
 """Which products are ordered together, exactly and for orders of any size.
 
 Pairing up the products of an order takes quadratic work, so it is done only for orders up to a
-fixed size, where each line has a bounded number of partners. Bulk orders are never paired up.
-Instead, products that lie in exactly the same bulk orders form a *class*, shared orders are counted
-between classes, and only the first few names of a class can be anyone's best companions on that count alone.
+fixed size, where each line has a bounded number of partners. For larger, *bulk* orders, products
+that lie in exactly the same ones form a *class*. Shared orders are counted between classes, and only
+the first few names of a class can be anyone's best companions on that count alone. A giant order is
+thus one class and costs linear work; the work grows only with the number of ways bulk orders overlap.
 """
 
 from pyspark.sql import DataFrame
@@ -89,7 +90,8 @@ def _add_bulk_orders(ordinary: DataFrame, bulk_items: DataFrame, limit: int) ->
         .groupBy("class")
         .agg(F.collect_list(F.struct("companion", F.col("overlap").alias("shared_orders"))).alias("offers"))
     )
-    bulk_only = join_lookup(classes, materialize(best_offers), ["class"], "product").select("product", F.inline("offers"))
+    offered = join_lookup(classes, materialize(best_offers), ["class"], "product")
+    bulk_only = offered.select("product", F.inline("offers"))
 
     candidates = known.unionByName(bulk_only.where(F.col("product") != F.col("companion")))
     return candidates.groupBy("product", "companion").agg(F.max("shared_orders").alias("shared_orders"))

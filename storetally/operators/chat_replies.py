@@ -19,6 +19,7 @@ from storetally.operators.common import latest_per_key
 from storetally.operators.competitors import SNAPSHOT_KEY, best_sellers_text, has_products
 from storetally.operators.daily import RECENT_DAYS, period_coverage
 from storetally.operators.fulfilment import top_backlog_families
+from storetally.operators.joins import join_lookup, measured
 from storetally.operators.products import period_best_sellers
 from storetally.operators.reports import describe, top_campaign_lines
 from storetally.operators.runs import with_current_run
@@ -158,9 +159,7 @@ def reply_to_questions(routed: DataFrame, runs: DataFrame, topics: DataFrame, tz
         .otherwise(render("{intent}:{run_id}"))
     )
     asked = with_current_run(questions, runs, "received_at").withColumn("topic", topic)
-    # A few topics per daily run and calendar period, each cut to reply length, so safe to broadcast.
-    short_topics = topics.withColumn("text", truncate_text(F.col("text"), REPLY_LENGTH, REPLY_KEPT))
-    found = asked.join(F.broadcast(short_topics), "topic", "left")
+    found = join_lookup(asked, measured(topics), ["topic"], "message_id", "left")
 
     text = F.coalesce("text", translate_code(F.col("topic"), FIXED_REPLIES))
     outcome = F.when(text.isNull(), answers.NO_DATA).when(F.col("needs_model"), answers.NEEDS_MODEL)

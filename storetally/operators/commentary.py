@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storetally.functions.text import render
+from storetally.operators.ads import by_spend
 from storetally.operators.analyses import BRIEFING, COMPETITOR
-from storetally.operators.reports import describe
+from storetally.operators.competitors import competitor_comparison
+from storetally.operators.ranking import top_per_group
+from storetally.operators.reports import analysis_context, describe
+
+CAMPAIGNS_PER_PROMPT = 30
+CAMPAIGN_TOTALS = ("spend", "purchases", "purchase_value")
 
 BRIEFING_PROMPT = """\
 You advise an online fashion shop on performance marketing. The record below holds one day's ad \
-figures, its campaigns, the week so far and the shop's real orders. Money is in won.
+figures, its largest campaigns, totals over all campaigns, the week so far and the shop's real orders. Money is in won.
 Answer in Korean with one JSON object and nothing else. Its fields: overall_assessment (three or four \
 sentences that cite figures), weekly_trends (three objects with rank, title, description), \
 action_items (three objects with priority, action, reason), optimization_suggestions (three texts).
@@ -57,18 +63,25 @@ class LanguageModel:
     first_pause_seconds: float = 2.0
 
 
-def commentary_prompts(context: DataFrame, comparison: DataFrame) -> DataFrame:
-    """One ``prompt`` per day from its analysis context, and one per day and brand from the comparison.
+def commentary_prompts(stats: DataFrame, campaigns: DataFrame, competitor_lists: DataFrame) -> DataFrame:
+    """One briefing ``prompt`` per day with ad spend or orders, and one competitor prompt per day and brand.
 
-    A day with neither ad spend nor orders has nothing to comment on and gets no briefing prompt.
+    A prompt has to fit a model, so it details the leading campaigns and gives exact totals over all of them.
     """
+    totals = campaigns.groupBy("report_date").agg(
+        F.struct(
+            F.count("*").alias("count"), *(F.round(F.sum(name), 2).alias(name) for name in CAMPAIGN_TOTALS)
+        ).alias("all_campaigns")
+    )
+    leading = top_per_group(campaigns, ["report_date"], by_spend(), CAMPAIGNS_PER_PROMPT)
+    context = analysis_context(stats, leading).join(totals, "report_date", "left")
     briefings = context.where((F.col("spend") != 0) | F.col("shop_order_count").isNotNull()).select(
         "report_date",
         F.lit(BRIEFING).alias("kind"),
         F.lit("").alias("brand"),
         render(BRIEFING_PROMPT, record=F.to_json(F.struct(*context.columns))).alias("prompt"),
     )
-    competitors = comparison.select(
+    competitors = competitor_comparison(competitor_lists, stats).select(
         "report_date", F.lit(COMPETITOR).alias("kind"), "brand", describe(COMPETITOR_PROMPT).alias("prompt")
     )
     return briefings.unionByName(competitors)

@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BYTES_PER_SPLIT = 128 * 2**20
+# The smallest and largest pieces that Spark cuts files into by default, in bytes.
+SMALLEST_SPLIT, LARGEST_SPLIT = 4 * 2**20, 128 * 2**20
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, pick: Callable) -> DataFrame:
@@ -36,12 +37,16 @@ def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Use every core for costly per-row work on an input with few splits. Larger inputs are not shuffled."""
+def spread(rows: DataFrame, key: str, from_bytes: int = SMALLEST_SPLIT) -> DataFrame:
+    """Use every core for costly per-row work on an input that is stored in only a few row groups.
+
+    An input below ``from_bytes`` is not worth a shuffle, and a large one has enough pieces already.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * BYTES_PER_SPLIT:
+    if not from_bytes < estimated_bytes(rows) < cores * LARGEST_SPLIT:
         return rows
-    return rows.repartition(cores, key)
+    pieces = rows.select(F.spark_partition_id()).distinct().count()
+    return rows if pieces * 2 > cores else rows.repartition(cores, key)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -9,7 +9,7 @@ from storetally.functions.arrays import join_each, or_empty
 from storetally.functions.numbers import grouped, shortest_decimal
 from storetally.functions.products import listed_product
 from storetally.functions.text import non_blank, render
-from storetally.operators.common import latest_per_key
+from storetally.operators.common import latest_per_key, on_day
 from storetally.operators.runs import fetched_by
 
 BEST_SELLERS_KEPT = 5
@@ -56,7 +56,7 @@ def has_products() -> Column:
 def competitor_snapshot(lists: DataFrame, analyses: DataFrame, day: date | None = None) -> DataFrame:
     """Each brand's lists on a day, by default its latest with products, and that day's analysis if any."""
     listed = lists.where(has_products())
-    chosen = latest_per_key(listed, ["brand"], "report_date") if day is None else listed.where(F.col("report_date") == day)
+    chosen = latest_per_key(listed, ["brand"], "report_date") if day is None else on_day(listed, "report_date", day)
     return chosen.join(analyses, SNAPSHOT_KEY, "left").select(
         "brand", "report_date", "best_sellers", "new_products", "highlight", "strength", "gap", "immediate_action"
     )
@@ -80,7 +80,9 @@ def best_sellers_text(products: Column | str) -> Column:
 
 def new_products_text(products: Column | str) -> Column:
     """A list of new products as one line with prices."""
-    text = join_each(products, lambda item: render("{name}({price}원)", name=item["name"], price=grouped(item["price"])), " · ")
+    text = join_each(
+        products, lambda item: render("{name}({price}원)", name=item["name"], price=grouped(item["price"])), " · "
+    )
     return F.coalesce(non_blank(text), F.lit("없음"))
 
 

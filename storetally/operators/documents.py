@@ -142,7 +142,9 @@ def _paged(ranked: DataFrame, html: Column, name: str, entries_per_page: int) ->
     """Per day and page, the number of a section's entries and their HTML."""
     page = (F.floor((F.col("rank") - 1) / entries_per_page) + 1).cast("int").alias("page")
     entries = with_computed(ranked, "html", html).groupBy("report_date", page)
-    return entries.agg(F.count("*").alias(name), F.array_join(collect_in_order("html", "rank"), "\n").alias(f"{name}_html"))
+    return entries.agg(
+        F.count("*").alias(name), F.array_join(collect_in_order("html", "rank"), "\n").alias(f"{name}_html")
+    )
 
 
 def report_documents(
@@ -187,4 +189,6 @@ def report_documents(
 
 
 def _file_name(page: Column) -> Column:
-    return F.concat(F.concat_ws("_", render("report_{report_date}"), F.when(page > 1, page.cast("string"))), F.lit(".html"))
+    return F.concat(
+        F.concat_ws("_", render("report_{report_date}"), F.when(page > 1, page.cast("string"))), F.lit(".html")
+    )

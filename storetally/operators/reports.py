@@ -111,7 +111,9 @@ def latest_briefing(stats: DataFrame, briefings: DataFrame, as_of: date) -> Data
 
 def analysis_context(stats: DataFrame, campaigns: DataFrame) -> DataFrame:
     """One record per day for a model to comment on: its figures, all its campaigns and the week so far."""
-    campaign = F.struct(F.col("campaign_name").alias("name"), "spend", "roas", "purchases", "clicks", "impressions", "ctr")
+    campaign = F.struct(
+        F.col("campaign_name").alias("name"), "spend", "roas", "purchases", "clicks", "impressions", "ctr"
+    )
     listed = campaigns.groupBy("report_date").agg(collect_in_order(campaign, "seq").alias("campaigns"))
     weeks = (
         weekly_ad_trend(stats.withColumnsRenamed({"ad_purchases": "purchases", "ad_roas": "roas"}))

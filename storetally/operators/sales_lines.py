@@ -48,7 +48,9 @@ def map_layouts(rows: DataFrame, files: DataFrame) -> DataFrame:
     def pick(positions: dict[str, int]) -> Column:
         return F.struct(*(F.get("cells", positions[name]).alias(name) for name in LINE_COLUMNS))
 
-    both = rows.select("file_id", "row_no", pick(layouts.CURRENT).alias("current"), pick(layouts.LEGACY).alias("legacy"))
+    both = rows.select(
+        "file_id", "row_no", pick(layouts.CURRENT).alias("current"), pick(layouts.LEGACY).alias("legacy")
+    )
     placed = join_lookup(both, files, ["file_id"], "row_no", frequency="data_rows")
     data_rows = placed.where(F.col("row_no") != F.col("header_row"))
     line = F.when(F.col("layout") == "legacy", F.col("legacy")).otherwise(F.col("current"))

@@ -56,7 +56,7 @@ def spend_quantiles(customers: DataFrame, percents: Sequence[int] = PERCENTS, ac
 
 
 def running_product_totals(sales: DataFrame) -> DataFrame:
-    """Exact totals per product with an estimate of its distinct orders. Unlike a distinct count, it runs on a stream."""
+    """Exact totals per product with an estimate of its distinct orders, which a stream cannot count exactly."""
     # The sketch ignores empty text, so order numbers are hashed first.
     order = F.when(F.col("order_no").isNotNull(), F.xxhash64("order_no"))
     return sales.groupBy("product").agg(

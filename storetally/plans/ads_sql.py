@@ -6,7 +6,8 @@ WEEKS = """
 weeks AS (
     SELECT d.report_date, ad.report_date AS ad_date, week_start, ad.spend, ad.purchases, ad.ad_roas AS roas
     FROM (
-        SELECT report_date, if(isodow(report_date) = 7, report_date, date_trunc('week', report_date)::DATE) AS week_start
+        SELECT report_date,
+            if(isodow(report_date) = 7, report_date, date_trunc('week', report_date)::DATE) AS week_start
         FROM days
     ) d JOIN days ad ON ad.has_ads AND ad.report_date BETWEEN week_start AND d.report_date
 )"""
@@ -22,7 +23,8 @@ WITH {RUNS}, {CAMPAIGNS}, totals AS (
         sum(checkouts) AS checkouts, sum(purchases) AS purchases, sum(purchase_value) AS purchase_value
     FROM campaigns GROUP BY campaign_name
 )
-SELECT *, {two_decimals("purchase_value / spend")} AS roas, {per("spend", "purchases")} AS cpa, {band("roas")} AS roas_band
+SELECT *, {two_decimals("purchase_value / spend")} AS roas, {per("spend", "purchases")} AS cpa,
+    {band("roas")} AS roas_band
 FROM totals"""
 
 TOP_CAMPAIGNS_PER_DAY = f"""

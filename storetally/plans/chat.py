@@ -49,7 +49,9 @@ def chat_reply_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_intent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the questions per day, route and intent."""
-    return chat.intent_counts(read_table(spark, data_dir, "chat_messages"), read_table(spark, data_dir, "allowed_users"))
+    return chat.intent_counts(
+        read_table(spark, data_dir, "chat_messages"), read_table(spark, data_dir, "allowed_users")
+    )
 
 
 def chat_intent_model(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:

@@ -56,10 +56,12 @@ WITH {ROUTED}, questions AS (
     JOIN stored_sales ON (year IS NULL OR year = year(order_date)) AND (season IS NULL OR season = {SEASON})
     GROUP BY year, season, product QUALIFY rank <= 10
 )
-SELECT message_id, coalesce(rank, 0) AS rank, period_label, {shortened("product", 55)} AS short_name, total_qty, total_revenue,
+SELECT message_id, coalesce(rank, 0) AS rank, period_label, {shortened("product", 55)} AS short_name, total_qty,
+    total_revenue,
     (SELECT year(min(order_date))::INT FROM stored_sales) AS first_year,
     (SELECT year(max(order_date))::INT FROM stored_sales) AS last_year
-FROM questions q LEFT JOIN best ON q.year IS NOT DISTINCT FROM best.year AND q.season IS NOT DISTINCT FROM best.season"""
+FROM questions q LEFT JOIN best ON q.year IS NOT DISTINCT FROM best.year AND q.season IS NOT DISTINCT
+FROM best.season"""
 
 METRIC_QUESTION_ANSWERS = f"""
 WITH {ROUTED}, {STATS}, questions AS (

@@ -35,7 +35,9 @@ def customer_summary_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse["customer_summary"].read()
 
 
-def customer_corrections_merge(spark: SparkSession, data_dir: str, first_load_end: datetime = FIRST_LOAD_END) -> DataFrame:
+def customer_corrections_merge(
+    spark: SparkSession, data_dir: str, first_load_end: datetime = FIRST_LOAD_END
+) -> DataFrame:
     """Load the orders fetched up to a moment and merge the later ones, so each order counts once, as last edited."""
     warehouse, orders = Warehouse.temporary(spark), read_table(spark, data_dir, "shop_orders")
     jobs.merge_corrections(orders.where(F.col("fetched_at") < first_load_end), warehouse)
@@ -73,7 +75,9 @@ def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_kpis(Shop(spark, data_dir).customers)
 
 
-def customer_search(spark: SparkSession, data_dir: str, searches: Sequence[CustomerSearch] = SAVED_SEARCHES) -> DataFrame:
+def customer_search(
+    spark: SparkSession, data_dir: str, searches: Sequence[CustomerSearch] = SAVED_SEARCHES
+) -> DataFrame:
     """Run searches by tier and by a piece of name, phone or email, and number the hits."""
     return customer_lists.search_customers(Shop(spark, data_dir).customers, searches)
 

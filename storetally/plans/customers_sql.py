@@ -63,7 +63,8 @@ WITH {CUSTOMERS}, searches(search_no, tier, text) AS (
         AND (contains(lower(name), text) OR contains(lower(email), text) OR contains(phone, text))
 )
 SELECT search_no,
-    row_number() OVER (PARTITION BY search_no ORDER BY if(search_no > 2, order_count, 0) DESC, total_amount DESC, cust_key)
+    row_number() OVER (PARTITION BY search_no ORDER BY if(search_no > 2, order_count, 0) DESC, total_amount DESC,
+        cust_key)
         AS rank,
     cust_key, name,
     CASE WHEN phone = '' THEN '-'
@@ -91,7 +92,8 @@ WITH {CUSTOMERS}, spend AS (
     SELECT sum(amount) FILTER (order_date <= DATE '2024-12-31') AS earlier, sum(amount) AS total
     FROM purchases GROUP BY cust_key
 )
-SELECT if(earlier IS NULL, 'new', {AMOUNT_TIER.format("earlier")}) AS from_tier, {AMOUNT_TIER.format("total")} AS to_tier,
+SELECT if(earlier IS NULL, 'new', {AMOUNT_TIER.format("earlier")}) AS from_tier,
+    {AMOUNT_TIER.format("total")} AS to_tier,
     count(*) AS customers, sum(total - coalesce(earlier, 0))::BIGINT AS added_amount
 FROM spend GROUP BY ALL"""
 

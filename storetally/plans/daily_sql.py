@@ -18,7 +18,8 @@ DAILY_STATS_BACKFILL = f"""
 WITH {RUNS}, {DAY_ORDERS}, calendar AS (
     SELECT report_date, run_id IS NULL AS backfilled, coalesce(has_ads, false) AS has_ads,
         coalesce(spend, 0) AS spend, coalesce(ad_roas, 0) AS ad_roas
-    FROM (SELECT unnest(generate_series(min(report_date), max(report_date), INTERVAL 1 DAY))::DATE AS report_date FROM days)
+    FROM (SELECT unnest(generate_series(min(report_date), max(report_date), INTERVAL 1 DAY))::DATE AS report_date
+    FROM days)
     LEFT JOIN days USING (report_date)
 )
 SELECT report_date, backfilled, has_ads, shop_order_count > 0 AS has_shop, spend, ad_roas,
@@ -50,7 +51,8 @@ WITH {STATS}, recent AS (
     SELECT * FROM stats ORDER BY report_date DESC LIMIT 7
 ), period AS (
     SELECT count(*)::INT AS period_days,
-        if(count(*) = 1, max(report_date) || ' 하루', format('{{}} ~ {{}} ({{}}일간)', min(report_date), max(report_date), count(*)))
+        if(count(*) = 1, max(report_date) || ' 하루',
+            format('{{}} ~ {{}} ({{}}일간)', min(report_date), max(report_date), count(*)))
             AS period_label
     FROM recent
 )

@@ -42,7 +42,15 @@ def order_lines_by_tab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the current order lines into the order desk's status tabs."""
     lines = fulfilment.order_lines(read_oms_orders(spark, data_dir), STATUS_TABS, header=("status", "channel"))
     return lines.select(
-        F.col("status").alias("tab"), "order_no", "line_no", "order_date", "channel", "product", "option_name", "qty", "price"
+        F.col("status").alias("tab"),
+        "order_no",
+        "line_no",
+        "order_date",
+        "channel",
+        "product",
+        "option_name",
+        "qty",
+        "price",
     )
 
 
@@ -73,4 +81,6 @@ def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_oms_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the orders that the storefront and order management disagree on."""
-    return fulfilment.reconcile_orders(read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "oms_orders"))
+    return fulfilment.reconcile_orders(
+        read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "oms_orders")
+    )

@@ -12,7 +12,8 @@ DELIVERY_ADDRESS = strip("coalesce(delivery.addr1, '') || ' ' || coalesce(delive
 
 CURRENT_ORDERS = f"""{OMS_ROWS},
 current_orders AS (
-    SELECT *, left(coalesce(order_date, ''), 10) AS day, replace(left(coalesce(order_date, ''), 16), 'T', ' ') AS ordered_at,
+    SELECT *, left(coalesce(order_date, ''), 10) AS day,
+        replace(left(coalesce(order_date, ''), 16), 'T', ' ') AS ordered_at,
         coalesce(section_status_cd, '') AS status, coalesce(sale_channel_name, '') AS channel,
         coalesce(orderer_name, '') AS orderer, order_delivery_list[1] AS delivery,
         coalesce(payment_price, 0) AS paid, coalesce(payment_info.total_price, 0) AS goods,
@@ -51,7 +52,8 @@ ORDER_MEMO_REPORT = f"""
 WITH {CURRENT_ORDERS}, noted AS (
     SELECT *, [m FOR m IN order_memos IF m.is_del IS DISTINCT FROM 'Y'] AS active FROM current_orders
 )
-SELECT order_no, ordered_at, orderer, coalesce(orderer_call, '') AS orderer_call, {STATUS_LABEL} AS status_label, channel,
+SELECT order_no, ordered_at, orderer, coalesce(orderer_call, '') AS orderer_call, {STATUS_LABEL} AS status_label,
+    channel,
     paid, goods, delivery_fee, discount, pay_method, coalesce(delivery.receiver_name, '') AS receiver,
     coalesce(delivery.receiver_call, '') AS receiver_call, coalesce(delivery.zipcode, '') AS zipcode,
     {DELIVERY_ADDRESS} AS address, coalesce(delivery.memo, '') AS delivery_memo,
@@ -109,7 +111,8 @@ FROM current_orders GROUP BY channel, pay_method"""
 SHOP_OMS_RECONCILIATION = """
 WITH shop AS (
     SELECT order_no, coalesce(payment.payment_amount, 0) AS shop_amount, count(*) OVER versions AS copies
-    FROM shop_orders WHERE order_no <> '' WINDOW versions AS (PARTITION BY order_no) QUALIFY seq = max(seq) OVER versions
+    FROM shop_orders WHERE order_no <> '' WINDOW versions AS (PARTITION BY order_no)
+    QUALIFY seq = max(seq) OVER versions
 ), oms AS (
     SELECT order_no, coalesce(payment_price, 0) AS oms_amount, section_status_cd, count(*) OVER versions AS copies
     FROM oms_orders WHERE order_no <> '' WINDOW versions AS (PARTITION BY order_no) QUALIFY seq = max(seq) OVER versions

@@ -10,6 +10,7 @@ from storetally.jobs.customers import export_customers_json, update_customers
 from storetally.jobs.ingest import ingest_pages
 from storetally.operators import ads
 from storetally.operators.crawls import crawl_completeness
+from storetally.operators.fulfilment import shipping_backlog
 from storetally.sources import feeds, pages
 from storetally.sources.tables import read_table
 from storetally.storage.scratch import materialize, scratch_folder
@@ -29,10 +30,25 @@ def oms_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order-management responses into a table of order lines."""
     lines = ingest_pages(read_table(spark, data_dir, "api_pages"), "oms", Warehouse.temporary(spark))
     return lines.select(
-        *feeds.ARRIVAL, "line_no", "order_no", "order_date", "status", "channel", "product", "option_name", "qty", "price"
+        *feeds.ARRIVAL,
+        "line_no",
+        "order_no",
+        "order_date",
+        "status",
+        "channel",
+        "product",
+        "option_name",
+        "qty",
+        "price",
     )
 
 
+def landed_shipping_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lines awaiting shipment straight from the order-management responses, before any extract."""
+    orders = feeds.scan_oms_orders(pages.decode_pages(read_table(spark, data_dir, "api_pages"), pages.OMS))
+    return shipping_backlog(orders.where(F.col("order_no") != ""))
+
+
 def ad_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ad platform's responses into a table of typed figures."""
     return ingest_pages(read_table(spark, data_dir, "api_pages"), "ads", Warehouse.temporary(spark))
@@ -54,7 +70,9 @@ def landed_ad_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the order crawls that lost pages, and where each must resume."""
     responses = read_table(spark, data_dir, "api_pages")
-    shop, oms = (pages.decode_pages(responses, feed.with_fields("order_no: string")) for feed in (pages.SHOP, pages.OMS))
+    shop, oms = (
+        pages.decode_pages(responses, feed.with_fields("order_no: string")) for feed in (pages.SHOP, pages.OMS)
+    )
     return crawl_completeness(shop.unionByName(oms))
 
 

@@ -1,6 +1,15 @@
 """The results of the queries over landed responses in DuckDB SQL."""
 
-from storetally.plans.shared_sql import ad_figures, customers_of, json_object, options, per, real_date, two_decimals
+from storetally.plans.shared_sql import (
+    ad_figures,
+    customers_of,
+    json_object,
+    options,
+    per,
+    real_date,
+    strip,
+    two_decimals,
+)
 
 RECORDS = f"""
 parsed AS (
@@ -13,7 +22,8 @@ parsed AS (
     SELECT *, list::JSON[] AS entries FROM responses WHERE usable
     QUALIFY page_id = max(page_id) OVER (PARTITION BY feed, crawl_id, page_no)
 ), records AS (
-    SELECT feed, crawl_id, page_no, generate_subscripts(entries, 1)::INT AS position, unnest(entries) AS record FROM winners
+    SELECT feed, crawl_id, page_no, generate_subscripts(entries, 1)::INT AS position, unnest(entries) AS record
+    FROM winners
 )"""
 
 LANDED_ORDERS = """
@@ -21,7 +31,8 @@ landed_orders AS (
     SELECT crawl_id, page_no, position, [crawl_id, page_no, position] AS seq,
         record ->> 'order_no' AS order_no, try_cast(record ->> 'order_time' AS BIGINT) AS order_time,
         from_json(record -> 'payment', '{"payment_time": "BIGINT", "payment_amount": "BIGINT"}') AS payment,
-        from_json(record -> 'orderer', '{"name": "TEXT", "call": "TEXT", "email": "TEXT", "member_code": "TEXT"}') AS orderer
+        from_json(record -> 'orderer',
+            '{"name": "TEXT", "call": "TEXT", "email": "TEXT", "member_code": "TEXT"}') AS orderer
     FROM records WHERE feed = 'shop'
 )"""
 
@@ -38,7 +49,8 @@ insights AS (
 CRAWLS = """
 classified AS (
     SELECT *, if(feed = 'shop', 0, 1) AS first_page,
-        CASE WHEN doc IS NULL THEN 'malformed' WHEN code = '-7' THEN 'limited' WHEN usable THEN 'good' ELSE 'error' END AS class,
+        CASE WHEN doc IS NULL THEN 'malformed' WHEN code = '-7' THEN 'limited'
+            WHEN usable THEN 'good' ELSE 'error' END AS class,
         if(feed = 'shop', doc ->> '$.data.pagenation.total_page', doc ->> '$.data.pagenation.totalPage') AS total
     FROM responses WHERE feed IN ('shop', 'oms')
 ), counted AS (
@@ -52,7 +64,8 @@ classified AS (
     SELECT * EXCLUDE (first_page, fetched, missing), len(missing) AS missing_pages,
         if(good = 0, first_page, missing[1]) AS resume_page, coalesce(len(missing) = 0, false) AS complete
     FROM (
-        SELECT *, [n FOR n IN range(first_page, first_page + expected_pages) IF NOT list_contains(fetched, n)] AS missing
+        SELECT *,
+            [n FOR n IN range(first_page, first_page + expected_pages) IF NOT list_contains(fetched, n)] AS missing
         FROM counted
     )
 )"""
@@ -63,20 +76,37 @@ SELECT crawl_id, page_no, position, order_no, order_time, payment.payment_time,
     orderer.name, orderer.call AS phone, orderer.email, orderer.member_code
 FROM landed_orders"""
 
-OMS_PAGES_INGEST = f"""
-WITH {RECORDS}, nested AS (
-    SELECT *, json_extract(record, '$.orderSectionList[*].orderSectionItemList[*]') AS items FROM records WHERE feed = 'oms'
+LANDED_LINES = f"""
+nested AS (
+    SELECT *, coalesce(record ->> 'orderNo', '') AS order_no,
+        json_extract(record, '$.orderSectionList[*].orderSectionItemList[*]') AS items,
+        row_number() OVER (PARTITION BY order_no ORDER BY crawl_id DESC, page_no DESC, position DESC) = 1 AS is_current
+    FROM records WHERE feed = 'oms'
 ), lines AS (
-    SELECT *, from_json(item -> 'optionInfo', '[{{"key": "TEXT", "value": "TEXT"}}]') AS pairs
+    SELECT *, left(coalesce(record ->> 'orderDate', ''), 10) AS order_date,
+        coalesce(record ->> 'sectionStatusCd', '') AS status, coalesce(record ->> 'saleChannelName', '') AS channel,
+        coalesce(item ->> 'prodName', '') AS product,
+        {options("""from_json(item -> 'optionInfo', '[{"key": "TEXT", "value": "TEXT"}]')""")} AS option_name,
+        coalesce(try_cast(item ->> 'qty' AS BIGINT), 1) AS qty,
+        coalesce(try_cast(item ->> 'itemPrice' AS BIGINT), 0) AS price
     FROM (SELECT *, generate_subscripts(items, 1)::INT AS line_no, unnest(items) AS item FROM nested)
-)
-SELECT crawl_id, page_no, position, line_no, coalesce(record ->> 'orderNo', '') AS order_no,
-    left(coalesce(record ->> 'orderDate', ''), 10) AS order_date, coalesce(record ->> 'sectionStatusCd', '') AS status,
-    coalesce(record ->> 'saleChannelName', '') AS channel, coalesce(item ->> 'prodName', '') AS product,
-    {options("pairs")} AS option_name, coalesce(try_cast(item ->> 'qty' AS BIGINT), 1) AS qty,
-    coalesce(try_cast(item ->> 'itemPrice' AS BIGINT), 0) AS price
+)"""
+
+OMS_PAGES_INGEST = f"""
+WITH {RECORDS}, {LANDED_LINES}
+SELECT crawl_id, page_no, position, line_no, order_no, order_date, status, channel, product, option_name, qty, price
 FROM lines"""
 
+LANDED_SHIPPING_BACKLOG = f"""
+WITH {RECORDS}, {LANDED_LINES}
+SELECT order_no, line_no, order_date, channel, coalesce(record ->> 'ordererName', '') AS orderer,
+    coalesce(delivery ->> 'receiverName', '') AS receiver, coalesce(delivery ->> 'receiverCall', '') AS phone,
+    coalesce(delivery ->> 'zipcode', '') AS zipcode,
+    {strip("concat(delivery ->> 'addr1', ' ', delivery ->> 'addr2')")} AS address,
+    product, option_name, qty, price
+FROM (SELECT *, record -> '$.orderDeliveryList[0]' AS delivery FROM lines)
+WHERE is_current AND status = 'OSS02' AND order_no <> ''"""
+
 AD_PAGES_INGEST = f"WITH {RECORDS}, {INSIGHTS} SELECT * FROM insights"
 
 LANDED_AD_DAYS = f"""
@@ -87,13 +117,15 @@ WITH {RECORDS}, {INSIGHTS}, latest AS (
 SELECT ad_date AS report_date, level, crawl_id, page_no, position, campaign_name, spend,
     if(spend = 0, 0, {two_decimals("purchase_value / spend")}) AS roas, purchases, {per("spend", "purchases")} AS cpa
 FROM latest
-QUALIFY if(level = 'account', row_number() OVER (PARTITION BY ad_date, level ORDER BY page_no, position) = 1, spend > 0)"""
+QUALIFY if(level = 'account', row_number() OVER (PARTITION BY ad_date, level ORDER BY page_no, position) = 1,
+    spend > 0)"""
 
 LISTING_PAGES_INGEST = f"""
 WITH {RECORDS}
 SELECT crawl_id, page_no, position AS rank, coalesce(record ->> 'goodsName', '') AS name,
     coalesce(nullif((record ->> 'normalPrice')::BIGINT, 0), (record ->> 'price')::BIGINT, 0) AS price,
-    coalesce((record ->> 'saleRate')::BIGINT, 0) AS sale_rate, coalesce((record ->> 'reviewCount')::BIGINT, 0) AS review_count,
+    coalesce((record ->> 'saleRate')::BIGINT, 0) AS sale_rate,
+        coalesce((record ->> 'reviewCount')::BIGINT, 0) AS review_count,
     coalesce((record ->> 'reviewScore')::DOUBLE, 0) AS review_score,
     if(sale_rate = 0, '', '-' || sale_rate || '%') AS discount_tag
 FROM records WHERE feed = 'listing'"""

@@ -43,6 +43,11 @@ def competitor_analysis_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse["competitor_analysis"].read()
 
 
+def latest_analysis(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """Give the model's whole briefing for a day, by default the latest."""
+    return analyses.latest_analysis(Shop(spark, data_dir).briefings, day)
+
+
 def analysis_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the single trends, actions, suggestions and benchmark products of all analyses."""
     shop = Shop(spark, data_dir)

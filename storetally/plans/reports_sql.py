@@ -7,6 +7,8 @@ MODEL_REPLY_RECOVERY = f"WITH {REPLIES} SELECT reply_id, kind, status, document
 
 BRIEFING_ANALYSIS_UPSERT = f"WITH {REPLIES} SELECT * FROM briefings"
 
+LATEST_ANALYSIS = f"WITH {REPLIES} SELECT * FROM briefings QUALIFY report_date = max(report_date) OVER ()"
+
 COMPETITOR_ANALYSIS_UPSERT = f"WITH {REPLIES} SELECT * FROM competitor_analyses"
 
 
@@ -30,7 +32,8 @@ SELECT * REPLACE (coalesce(title, '') AS title, coalesce(detail, '') AS detail)
 ANALYSIS_CONTEXT = f"""
 WITH {STATS}, {CAMPAIGNS}, {WEEKS}, listed AS (
     SELECT report_date,
-        list(struct_pack(name := campaign_name, spend, roas, purchases, clicks, impressions, ctr) ORDER BY seq) AS entries
+        list(struct_pack(name := campaign_name, spend, roas, purchases, clicks, impressions,
+            ctr) ORDER BY seq) AS entries
     FROM campaigns GROUP BY report_date
 ), trends AS (
     SELECT report_date, list(struct_pack(ad_date, spend, purchases, roas) ORDER BY ad_date) AS entries
@@ -42,7 +45,8 @@ FROM stats LEFT JOIN listed USING (report_date) LEFT JOIN trends USING (report_d
 
 DAILY_SUMMARY_LINE = f"""
 WITH {STATS}
-SELECT report_date, CASE WHEN shop_order_count > 0 THEN 'shop' WHEN ad_purchases > 0 THEN 'ads' ELSE 'clicks' END AS basis,
+SELECT report_date, CASE WHEN shop_order_count > 0 THEN 'shop'
+    WHEN ad_purchases > 0 THEN 'ads' ELSE 'clicks' END AS basis,
     '어제 ' || {commas("spend")} || CASE basis
         WHEN 'shop' THEN '원 광고비 집행 · 실제 주문 ' || {commas("shop_order_count")} || '건 · 실제 매출 '
             || {commas("shop_revenue")} || '원 · 객단가 ' || {commas("shop_aov")} || '원 · 광고 ROAS ' || ad_roas || 'x'

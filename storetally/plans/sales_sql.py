@@ -4,7 +4,8 @@ from storetally.plans.shared_sql import OMS_ROWS, SEASON, options, real_date, sh
 
 PRODUCT_CODE = r"regexp_extract(product, '\[([A-Z][A-Z][\pL\pN_]*)\]', 1)"
 SALES_COLUMNS = f"""order_no, order_date, year(order_date)::INT AS year, month(order_date)::INT AS month,
-    strftime(order_date, '%Y-%m') AS yearmonth, product, {PRODUCT_CODE} AS product_code, option_name, qty, price, status"""
+    strftime(order_date, '%Y-%m') AS yearmonth, product, {PRODUCT_CODE} AS product_code, option_name, qty, price,
+        status"""
 TOTALS = """sum(qty)::BIGINT AS total_qty, count(DISTINCT order_no) AS order_count,
     sum(qty * price)::BIGINT AS total_revenue"""
 SALE_DATES = "min(order_date) AS first_sale, max(order_date) AS last_sale"
@@ -20,7 +21,8 @@ def _whole(text: str) -> str:
 
 EXPORT_LINES = rf"""
 files AS (
-    SELECT file_id, min(row_no) AS header_row, arg_min(len(cells), row_no) >= 55 AS legacy FROM export_rows GROUP BY file_id
+    SELECT file_id, min(row_no) AS header_row, arg_min(len(cells), row_no) >= 55 AS legacy
+    FROM export_rows GROUP BY file_id
 ), texts AS (
     SELECT *, regexp_replace(left({_cell(36, 14)}, 10), '^(\d+)(?:/(\d+)/|\.(\d+)\.)', '\1-\2\3-') AS day
     FROM export_rows JOIN files USING (file_id) WHERE row_no > header_row
@@ -32,7 +34,8 @@ files AS (
     FROM texts
 ), judged AS (
     SELECT *, order_date IS NOT NULL AND product IS NOT NULL AS valid,
-        valid AND row_number() OVER (PARTITION BY valid, order_no, product, option_name ORDER BY file_id, row_no) = 1 AS kept
+        valid AND row_number() OVER (PARTITION BY valid, order_no, product, option_name ORDER BY file_id,
+            row_no) = 1 AS kept
     FROM typed
 ), lines AS (
     SELECT * FROM judged WHERE kept
@@ -41,7 +44,8 @@ files AS (
 REFRESHED = f"""{OMS_ROWS},
 extracted AS (
     SELECT order_no, {real_date("left(order_date, 10)")} AS order_date, coalesce(item.prod_name, '') AS product,
-        {options("item.option_info")} AS option_name, coalesce(item.qty, 1) AS qty, coalesce(item.item_price, 0) AS price,
+        {options("item.option_info")} AS option_name, coalesce(item.qty, 1) AS qty,
+            coalesce(item.item_price, 0) AS price,
         coalesce(section_status_cd, '') AS status, extract_id
     FROM (SELECT *, unnest(items) AS item FROM oms_rows)
 ), refreshed AS (
@@ -117,7 +121,8 @@ WITH {REFRESHED}, best AS (
     SELECT row_number() OVER (ORDER BY sum(qty) DESC, product)::INT AS rank, product, {TOTALS}
     FROM refreshed GROUP BY product QUALIFY rank <= 20
 ), earlier AS (
-    SELECT product, sum(qty)::BIGINT AS previous_qty, row_number() OVER (ORDER BY sum(qty) DESC, product) AS previous_rank
+    SELECT product, sum(qty)::BIGINT AS previous_qty,
+        row_number() OVER (ORDER BY sum(qty) DESC, product) AS previous_rank
     FROM stored_sales GROUP BY product
 )
 SELECT * FROM best LEFT JOIN earlier USING (product)"""

@@ -159,12 +159,14 @@ campaign_figures AS (
 
 def _entries(name: str, /, **types: str) -> str:
     fields = ", ".join(f"{field} := e.{field}" for field in types)
-    return f"coalesce([struct_pack({fields}) FOR e IN from_json(document -> '{name}', '{json.dumps([types])}')], []) AS {name}"
+    entries = f"from_json(document -> '{name}', '{json.dumps([types])}')"
+    return f"coalesce([struct_pack({fields}) FOR e IN {entries}], []) AS {name}"
 
 
 REPLIES = rf"""
 reply_texts AS (
-    SELECT *, {strip("if(contains(reply, '```'), regexp_replace(split_part(reply, '```', 2), '^json', ''), reply)")} AS text
+    SELECT *,
+        {strip("if(contains(reply, '```'), regexp_replace(split_part(reply, '```', 2), '^json', ''), reply)")} AS text
     FROM model_replies
 ), reply_cuts AS (
     SELECT *, left(text, length(text) - nullif(strpos(reverse(text), '}}' || chr(10)), 0) + 1) AS cut FROM reply_texts

@@ -16,6 +16,9 @@ from storetally.storage.scratch import materialize
 # Tasks receive the decoder itself, so the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(xlsx)
 
+# This many compressed bytes already keep one core busy for about a second.
+SLOW_FROM_BYTES = 2**20
+
 
 class NoExports(ValueError):
     """There is nothing to load, so the stored table must not be replaced."""
@@ -28,7 +31,7 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
     sheet to about a million rows. Neither layout uses the other's date column, so both are read as dates.
     """
     date_columns = {layouts.CURRENT["order_date"], layouts.LEGACY["order_date"]}
-    return spread(workbooks.select("file_id", "file_name", "workbook"), "file_id").mapInArrow(
+    return spread(workbooks.select("file_id", "file_name", "workbook"), "file_id", SLOW_FROM_BYTES).mapInArrow(
         partial(xlsx.decode_batches, date_columns=date_columns),
         "file_id bigint, file_name string, row_no bigint, cells array<string>, problem string",
     )

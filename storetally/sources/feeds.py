@@ -42,5 +42,7 @@ def scan_ad_insights(decoded: DataFrame) -> DataFrame:
 
 def scan_catalog(decoded: DataFrame) -> DataFrame:
     """A competitor's products, ranked as the listing ranks them."""
-    products = page_records(decoded).select(*PAGE_KEY, F.col("position").alias("rank"), *listed_product(F.col("record")))
+    products = page_records(decoded).select(
+        *PAGE_KEY, F.col("position").alias("rank"), *listed_product(F.col("record"))
+    )
     return products.withColumn("discount_tag", discount_tag(F.col("sale_rate")))

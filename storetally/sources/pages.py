@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetally.functions.json_text import parse_object
-from storetally.operators.common import latest_per_key, with_computed
+from storetally.operators.common import latest_per_key, spread, with_computed
 from storetally.sources import schemas
 
 GOOD, RATE_LIMITED, ERROR, MALFORMED = "good", "rate_limited", "error", "malformed"
@@ -73,7 +73,8 @@ def decode_pages(pages: DataFrame, feed: Feed) -> DataFrame:
     ``records`` is null unless the response is usable.
     """
     record_type = f"struct<{feed.record_fields}>"
-    decoded = with_computed(pages.where(F.col("feed") == feed.name), "envelope", _envelope(feed, record_type))
+    responses = spread(pages.where(F.col("feed") == feed.name), "page_id")
+    decoded = with_computed(responses, "envelope", _envelope(feed, record_type))
     envelope = F.col("envelope")
 
     # One entry that is not an object spoils the typed list, so such a list is decoded entry by entry.

@@ -73,7 +73,9 @@ def write_documents(documents: DataFrame, path: str) -> str:
     spark = documents.sparkSession
 
     def write(target: str) -> None:
-        files = documents.select("file_name", "document").repartition(spark.sparkContext.defaultParallelism, "file_name")
+        files = documents.select("file_name", "document").repartition(
+            spark.sparkContext.defaultParallelism, "file_name"
+        )
         files.write.partitionBy("file_name").text(f"{target}/_parts")
         folder = Folder(spark, target)
         for part in folder.matching("_parts/file_name=*/part-*"):

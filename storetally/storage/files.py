@@ -1,6 +1,8 @@
 """Small bookkeeping files on any file system that the session can reach."""
 
 import json
+from bisect import bisect
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,9 +20,16 @@ class Folder:
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
-    def exists(self) -> bool:
-        """Whether anything lies at this path."""
-        return self._files.exists(self._root)
+    def exists(self, name: str | None = None) -> bool:
+        """Whether anything lies at this path, or under a name within it."""
+        return self._files.exists(self._child(name) if name else self._root)
+
+    def last_number(self, name_of: Callable[[int], str]) -> int:
+        """The end of a series of files numbered 1, 2, 3 and so on, or 0. It bisects, so long series stay cheap."""
+        limit = 1
+        while self.exists(name_of(limit)):
+            limit *= 2
+        return bisect(range(1, limit), False, key=lambda number: not self.exists(name_of(number)))
 
     def names(self) -> list[str]:
         """The visible entries in sorted order; none if the folder does not exist."""

@@ -15,6 +15,14 @@ class AlreadyRunning(RuntimeError):
     """Another run of the job has started and not finished."""
 
 
+def _start_file(run: int) -> str:
+    return f"{run:010d}.start.json"
+
+
+def _end_file(run: int) -> str:
+    return f"{run:010d}.end.json"
+
+
 class RunLog:
     """Numbered start and end records in a folder.
 
@@ -27,12 +35,10 @@ class RunLog:
 
     def latest(self) -> dict | None:
         """The last run's ``run`` and ``started_at`` and, once it ended, ``finished_at`` and its outcome."""
-        names = self._folder.names()
-        if not names:
+        run = self._folder.last_number(_start_file)
+        if not run:
             return None
-        run = names[-1].split(".")[0]
-        ended = f"{run}.end.json"
-        return self._folder.read_json(ended if ended in names else f"{run}.start.json")
+        return self._folder.read_json(_end_file(run) if self._folder.exists(_end_file(run)) else _start_file(run))
 
     @contextmanager
     def exclusive(self) -> Iterator[dict]:
@@ -52,11 +58,11 @@ class RunLog:
             raise AlreadyRunning(f"run {last['run']} started at {last['started_at']} and has not finished")
         record = {"run": last["run"] + 1 if last else 1, "started_at": now.isoformat()}
         try:
-            self._folder.create_json(f"{record['run']:010d}.start.json", record)
+            self._folder.create_json(_start_file(record["run"]), record)
         except FileExistsError as error:
             raise AlreadyRunning(f"run {record['run']} has just been started by another job") from error
         return record
 
     def _end(self, record: dict, **outcome) -> None:
         ended = {**record, "finished_at": datetime.now(UTC).isoformat(), **outcome}
-        self._folder.create_json(f"{record['run']:010d}.end.json", ended)
+        self._folder.create_json(_end_file(record["run"]), ended)

@@ -22,6 +22,10 @@ class Version:
     details: dict = field(default_factory=dict)
 
 
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 class Versions:
     """The versions of one table or export."""
 
@@ -32,8 +36,8 @@ class Versions:
 
     def current(self) -> Version:
         """The latest complete version."""
-        names = self._log.names()
-        return Version(**self._log.read_json(names[-1])) if names else Version()
+        number = self._log.last_number(_file_name)
+        return Version(**self._log.read_json(_file_name(number))) if number else Version()
 
     def require_current(self) -> Version:
         """The latest complete version; raises ``FileNotFoundError`` if there is none."""
@@ -53,7 +57,7 @@ class Versions:
     def publish(self, after: Version, folders: list[str], **details) -> None:
         """Make the folders current; raises ``FileExistsError`` if another job has published since ``after``."""
         version = Version(after.number + 1, folders, details)
-        self._log.create_json(f"{version.number:010d}.json", asdict(version))
+        self._log.create_json(_file_name(version.number), asdict(version))
 
     def unused_paths(self) -> list[str]:
         """The data folders outside the current version, for a retention policy to clear between writes."""

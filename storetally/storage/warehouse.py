@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from storetally.storage.files import Folder
 from storetally.storage.scratch import scratch_folder
 from storetally.storage.tables import DatedTable, KeyedTable, StoredTable
 
@@ -50,3 +51,7 @@ class Warehouse:
         if name in DATED_TABLES:
             return DatedTable(self.spark, path, DATED_TABLES[name], self.grain)
         return StoredTable(self.spark, path)
+
+    def unused_paths(self) -> list[str]:
+        """The folders that no table's current version uses. The library never removes them itself."""
+        return [path for name in Folder(self.spark, self.path).names() for path in self[name].versions.unused_paths()]

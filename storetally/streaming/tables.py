@@ -55,4 +55,6 @@ def follow_chat_intents(
     rules: IntentRules = INTENT_RULES,
 ) -> StreamingQuery:
     """Keep ``chat_intent_counts`` current from a stream of chat requests, counting each message once."""
-    return upsert_changes(chat.intent_counts(messages, allowed_users, rules, tz), warehouse, "chat_intent_counts", interval)
+    return upsert_changes(
+        chat.intent_counts(messages, allowed_users, rules, tz), warehouse, "chat_intent_counts", interval
+    )

@@ -53,13 +53,19 @@ def configure(spark):
     """Changes session settings until the test ends."""
     before = {}
 
+    def apply(name, value):
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
     def change(name, value):
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
+        before.setdefault(name, spark.conf.get(name, None))
+        apply(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        apply(name, value)
 
 
 @pytest.fixture

@@ -72,7 +72,9 @@ def shop(spark, data_dir):
     texts = ["어제 매출", "ROAS", "캠페인 어때", "2024년 봄 베스트셀러", "2020년 베스트셀러", "배송대기", "재고", "경쟁사", "브리핑", "안녕", ""]
     early, late = message(20, "매출", sent="2024-03-01"), message(21, "매출", sent="2024-03-04")
     folder = data_dir(
-        chat_messages=[*(message(number, text) for number, text in enumerate(texts)), early, late, message(22, "매출", "stranger")],
+        chat_messages=[
+            *(message(number, text) for number, text in enumerate(texts)), early, late, message(22, "매출", "stranger")
+        ],
         allowed_users=[("staff",)],
         daily_runs=[run(1, "2024-03-01", ad(1000, 2, 1500)), run(2, "2024-02-29", ad(777), started="2024-03-09")],
         shop_orders=[order(1, 12_345), order(2, 5, fetched="2024-03-03")],

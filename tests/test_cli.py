@@ -3,11 +3,13 @@
 import json
 import shutil
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from storetally.cli import main
 from storetally.functions.dates import SHOP_TIME_ZONE, time_zone
+from storetally.session import STREAM_SETTINGS
 from tests.records import ad, item, line, message, oms_order, order, page, run, shop_body
 
 
@@ -34,22 +36,40 @@ def cli(data_dir, tmp_path, capsys):
     return call
 
 
+def exported(result: dict, column: str) -> list:
+    """One column of the JSON export that a command reported."""
+    files = sorted(Path(result["folder"]).glob("*.json"))
+    return [json.loads(record)[column] for path in files for record in path.read_text("utf-8").splitlines()]
+
+
 def test_customer_commands(cli):
     assert cli("rebuild-customers --input IN --warehouse STORE --tz Asia/Seoul") == {"customers": 2}
-    assert cli("export-customers-csv --warehouse STORE --output OUT --view count --tier 1회 --search 2")["customers"] == 1
+    found = cli("export-customers-csv --warehouse STORE --output OUT --view count --tier 1회 --search 2")
+    assert found["customers"] == 1
     assert cli("merge-corrections --input IN --warehouse STORE") == {"customers": 1}
 
 
 def test_page_commands(cli):
     assert cli("ingest-pages --feed shop --input IN --warehouse STORE") == {"rows": 1}
     assert cli("update-customers --input IN --warehouse STORE --lease-hours 0.5")["total_amount"] == 1_000
+    status = cli("status --warehouse STORE")
+    assert (status["customer_update"]["result"]["customers"], status["unused"]) == (1, [])
     assert cli("export-customers-json --input IN --output OUT")["customers"] == 1
 
 
 def test_sales_commands(cli):
-    assert cli("load-sales --input IN --warehouse STORE --grain day") == {"merged": 1, "valid": 0, "duplicates": 0, "stored": 0}
+    assert cli("load-sales --input IN --warehouse STORE --grain day") == {
+        "merged": 1,
+        "valid": 0,
+        "duplicates": 0,
+        "stored": 0,
+    }
     assert cli("import-sales --input IN --warehouse STORE") == {"stored": 1}
     assert cli("refresh-sales --input IN --warehouse STORE") == {"stored": 4}
+    assert exported(cli("top-products --warehouse STORE --year 2024 --season 봄 --output OUT"), "product") == ["tee"]
+    assert exported(cli("sales-trend --warehouse STORE --keywords CAP --output OUT"), "yearmonth") == ["2025-02"]
+    shown = cli("show-table --stored product_sales --warehouse STORE --where year<2025 --output OUT")
+    assert exported(shown, "order_no") == ["old"]
 
 
 def test_order_commands(cli):
@@ -80,7 +100,10 @@ def test_chat_commands(cli, tmp_path, warehouse):
     assert cli("answer-chat --input IN --warehouse STORE") == {"replies": 1}
 
 
-def test_following_a_folder(cli, tmp_path, warehouse):
+def test_following_a_folder(spark, cli, tmp_path, warehouse, configure):
+    # The command changes these settings, so have them restored afterwards.
+    for name in STREAM_SETTINGS:
+        configure(name, spark.conf.get(name, None))
     (tmp_path / "landing").mkdir()
     shutil.copy(tmp_path / "input" / "chat_messages.parquet", tmp_path / "landing")
     cli(f"follow --table chat_intent_counts --landing {tmp_path / 'landing'} --input IN --warehouse STORE")
@@ -89,7 +112,8 @@ def test_following_a_folder(cli, tmp_path, warehouse):
 
 def test_named_queries(cli):
     assert cli("query --name customer_kpis --input IN")["columns"][0] == "customers"
-    assert "folder" in cli("query --name product_totals --input IN --output OUT")
+    fresh = cli("query --name data_availability --input IN --set as_of=2024-03-04 --output OUT")
+    assert exported(fresh, "stale") == [False]
 
 
 def test_an_expected_failure_is_one_line(spark, tmp_path, capsys):

@@ -24,7 +24,9 @@ def test_contacts_follow_arrival_and_dates_follow_the_calendar(rows):
         order(2, 40_000, "2024-03-01", call="1\t", name=" Kim"),
         order(1, 59_999, "2024-03-02", call="1", name=" "),
     )
-    expected = ("1", "Kim", "1", "late@example.com", "", 100_000, 3, day("2024-03-01"), day("2024-03-02"), "10-20만원", "3회")
+    expected = (
+        "1", "Kim", "1", "late@example.com", "", 100_000, 3, day("2024-03-01"), day("2024-03-02"), "10-20만원", "3회"
+    )
     assert tuples(customer_summary(purchases(orders))) == [expected]
 
 
@@ -183,7 +185,9 @@ def test_identities_on_tangled_contacts_with_a_hot_phone(rows, as_if_large):
     def contact(prefix: str) -> str | None:
         return chance.choice([None, "", f"{prefix}{chance.randrange(150)}"])
 
-    tangled = [order(seq, seq, call=contact("0-"), email=contact("E"), member_code=contact("m")) for seq in range(1, 400)]
+    tangled = [
+        order(seq, seq, call=contact("0-"), email=contact("E"), member_code=contact("m")) for seq in range(1, 400)
+    ]
     hot = [order(seq, call="9", email=f"own{seq}") for seq in range(400, 600)]
     bought = purchases(rows("shop_orders", *tangled, *hot))
     assert tuples(identity_groups(bought)) == groups_by_search(bought)

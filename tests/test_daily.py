@@ -18,7 +18,13 @@ def sources(rows):
     return jobs.DailySources(
         rows("daily_runs", run(1, FIRST, ad(40, 7.9, 107)), run(2, FOURTH)),
         rows("shop_orders", order(1, 2, paid_at=0), order(2, 3, fetched="2024-03-02 05:59"), order(3, 50, SECOND)),
-        rows("ad_campaign_rows", ad(10, seq=1, run_id=1), ad(0, seq=2, run_id=1), ad(20, seq=3, run_id=2), ad(9, seq=4, run_id=7)),
+        rows(
+            "ad_campaign_rows",
+            ad(10, seq=1, run_id=1),
+            ad(0, seq=2, run_id=1),
+            ad(20, seq=3, run_id=2),
+            ad(9, seq=4, run_id=7),
+        ),
         rows("competitor_listings", listing(1, "rival", "a"), listing(1, "rival", "a"), listing(2, "rival", "b")),
         rows("model_replies", reply(1, FIRST, {"overall_assessment": "좋음"}), reply(2, FOURTH, {"gap": "x"}, "rival")),
     )
@@ -33,12 +39,16 @@ def test_one_day_then_all_days_leave_no_duplicates(sources, warehouse):
     assert row_counts(warehouse) == [1, 1, 1, 1, 0]
     jobs.run_daily(sources, warehouse)
     assert row_counts(warehouse) == [2, 2, 2, 1, 1]
-    stats = tuples(warehouse["daily_stats"].read(), "run_id", "has_ads", "ad_roas", "shop_revenue", "shop_aov", "shop_roas")
+    stats = tuples(
+        warehouse["daily_stats"].read(), "run_id", "has_ads", "ad_roas", "shop_revenue", "shop_aov", "shop_roas"
+    )
     assert stats == [(1, True, 2.67, 5, 2.0, 0.12), (2, False, 0.0, 0, 0.0, 0.0)]
 
 
 def test_a_missing_or_broken_source_does_not_stop_the_others(sources, warehouse):
-    damaged = replace(sources, shop_orders=None, competitor_listings=None, ad_campaign_rows=sources.ad_campaign_rows.drop("spend"))
+    damaged = replace(
+        sources, shop_orders=None, competitor_listings=None, ad_campaign_rows=sources.ad_campaign_rows.drop("spend")
+    )
     with pytest.raises(ExceptionGroup, match="campaigns"):
         jobs.run_daily(damaged, warehouse)
     assert row_counts(warehouse) == [2, None, None, 1, 1]
@@ -80,7 +90,9 @@ def test_gap_lateness_and_recent_days(sources):
     orders = daily.day_orders(sources.shop_orders)
     stats = daily.daily_stats(sources.daily_runs, orders)
     assert tuples(daily.attribution_gap(stats), "gap", "direction") == [(-5, "below")]
-    late = tuples(daily.late_orders(sources.daily_runs, orders), "run_id", "late_orders", "late_revenue", "max_delay_hours")
+    late = tuples(
+        daily.late_orders(sources.daily_runs, orders), "run_id", "late_orders", "late_revenue", "max_delay_hours"
+    )
     assert late == [(1, 1, 3, 5), (2, 0, 0, None)]
     assert tuples(daily.recent_revenue_days(stats), "period_label") == [("2024-03-01 ~ 2024-03-04 (2일간)",)]
     assert daily.recent_revenue_days(stats, 1).isEmpty()
@@ -100,9 +112,20 @@ def test_only_briefings_are_repaired(rows):
 
 
 def test_which_later_replies_replace_an_analysis(rows, warehouse):
-    not_lists = {"overall_assessment": "kept", "weekly_trends": {"rank": 1}, "action_items": "[]", "optimization_suggestions": ["한글"]}
-    earlier = [reply(1, FIRST, not_lists), reply(2, SECOND, not_lists), *(reply(3, FIRST, {"highlight": "kept"}, b) for b in "ab")]
-    later = [reply(5, SECOND, "sorry"), reply(6, FIRST, "``` { } ```", "a"), reply(7, FIRST, "sorry", "b"), reply(8, FIRST, {}, "c")]
+    not_lists = {
+        "overall_assessment": "kept",
+        "weekly_trends": {"rank": 1},
+        "action_items": "[]",
+        "optimization_suggestions": ["한글"],
+    }
+    earlier = [reply(1, FIRST, not_lists), reply(2, SECOND, not_lists)]
+    earlier += [reply(3, FIRST, {"highlight": "kept"}, "a"), reply(4, FIRST, {"highlight": "kept"}, "b")]
+    later = [
+        reply(5, SECOND, "sorry"),
+        reply(6, FIRST, "``` { } ```", "a"),
+        reply(7, FIRST, "sorry", "b"),
+        reply(8, FIRST, {}, "c"),
+    ]
     for batch in (earlier, later, earlier):
         jobs.upsert_briefing_analyses(rows("model_replies", *batch), warehouse)
         jobs.upsert_competitor_analyses(rows("model_replies", *batch), warehouse)
@@ -116,7 +139,11 @@ def test_which_later_replies_replace_an_analysis(rows, warehouse):
 @pytest.fixture
 def lists(rows):
     listings = [listing(1, "rival", "a", "b", "a", "", "c", "sixth"), listing(2, "rival", "n", sort_code="NEWEST")]
-    listings += [listing(3, "rival", "b", "a", "d"), listing(4, "rival"), listing(4, "other", "x", sort_code="CHEAPEST")]
+    listings += [
+        listing(3, "rival", "b", "a", "d"),
+        listing(4, "rival"),
+        listing(4, "other", "x", sort_code="CHEAPEST"),
+    ]
     runs = rows("daily_runs", *(run(number, f"2024-03-0{number}") for number in range(1, 5)))
     return competitors.competitor_lists(rows("competitor_listings", *listings), runs)
 

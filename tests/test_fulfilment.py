@@ -23,7 +23,13 @@ def orders(rows):
         oms_order(1, "shipped", item("cap"), order_memos=[{"memo": "old"}]),
         oms_order(5, "shipped", item("cap"), status="OSS03", order_memos=[{"memo": "old", "is_del": "Y"}]),
         oms_order(2, "waiting", item("tee"), status="OSS01"),
-        oms_order(3, "waiting", item("tee [AB1]", 2, size="M", colour="red"), item("tee [AB2]", None), order_delivery_list=DELIVERIES),
+        oms_order(
+            3,
+            "waiting",
+            item("tee [AB1]", 2, size="M", colour="red"),
+            item("tee [AB2]", None),
+            order_delivery_list=DELIVERIES,
+        ),
         oms_order(4, "misdated", item(None), on="2025-02-30", order_memos=[{"memo": "a", "is_del": "y"}, None]),
         {"seq": 6, "extract_id": 1, "order_no": "bare", "section_status_cd": "OSS02"},
     )
@@ -61,7 +67,14 @@ def test_a_line_export_keeps_to_its_dates_and_tab(orders, tmp_path):
 
 
 def test_reconciliation(rows):
-    shop = rows("shop_orders", order(1, 5, no="a"), order(2, None, no="a"), order(3, 5, no="b"), order(4, no="c"), order(5, no=""))
+    shop = rows(
+        "shop_orders",
+        order(1, 5, no="a"),
+        order(2, None, no="a"),
+        order(3, 5, no="b"),
+        order(4, no="c"),
+        order(5, no=""),
+    )
     oms = rows("oms_orders", oms_order(1, "a"), oms_order(2, "b", payment_price=6), oms_order(3, "d"), oms_order(4, ""))
     assert tuples(fulfilment.reconcile_orders(shop, oms).drop("oms_status")) == [
         ("a", "match", 0, 0, 2, 1),

@@ -162,7 +162,8 @@ def test_status_labels(check):
 def test_intents_by_priority(check):
     cases = {"광고 ROAS": "ads", "광고 매출": "shop", "출고대기": "stock", "판매순위": "products", "Roas": "free_form"}
     check(chat.classify_intent, "string", cases)
-    check(lambda x: chat.classify_intent(x, {"price": ["a.b"], "none": []}), "string", {"a.b": "price", "axb": "free_form"})
+    own_rules = {"price": ["a.b"], "none": []}
+    check(lambda x: chat.classify_intent(x, own_rules), "string", {"a.b": "price", "axb": "free_form"})
 
 
 def test_asked_periods(check):
@@ -188,7 +189,9 @@ def test_json_validity_agrees_with_python(check):
     texts += ['{"n":1,"n":2}', '{"n":01}', '{"n":1,}', '{"list":7}', '{"n":1e999}', '{"n":' + "9" * 40 + "}", valid]
     for _ in range(3_000):
         position = chance.randrange(len(valid))
-        texts.append(valid[:position] + chance.choice([*'{}[]",:\\\n 1x', ""]) + valid[position + chance.randint(0, 1) :])
+        texts.append(
+            valid[:position] + chance.choice([*'{}[]",:\\\n 1x', ""]) + valid[position + chance.randint(0, 1) :]
+        )
 
     cases = [(candidate, is_json_object(candidate)) for candidate in texts] + [(None, False)]
     check(json_text.is_object, "string", cases)

@@ -73,7 +73,8 @@ def test_the_forecast_is_no_worse_than_repeating_last_month(spark, sample_dir):
     forecast = forecast_demand(sales)
     found = forecast.toPandas()
     assert (found.forecast_qty >= 0).all()
-    assert (found.forecast_qty - found.actual_qty).abs().sum() <= 1.05 * (found.previous_qty - found.actual_qty).abs().sum()
+    errors = found[["forecast_qty", "previous_qty"]].sub(found.actual_qty, axis=0).abs().sum()
+    assert errors.forecast_qty <= 1.05 * errors.previous_qty
 
     in_target = F.date_format("order_date", "yyyy-MM") == found.target_month[0]
     altered = forecast_demand(sales.withColumn("qty", F.when(in_target, 1_000).otherwise(F.col("qty"))))

@@ -106,6 +106,9 @@ def test_json_export_is_sorted_unescaped_and_reports_bad_pages(spark, rows, tmp_
     export_customers_json(rows("api_pages", *RESPONSES), tmp_path, datetime(2025, 1, 2, 3, 4, 5))
     text = "".join(path.read_text("utf-8") for path in sorted(Path(current_export(spark, tmp_path)).glob("*.json")))
     exported = [json.loads(record) for record in text.splitlines()]
-    assert [(row["total_amount"], row["updated_at"]) for row in exported] == [(60, "2025-01-02 03:04"), (10, "2025-01-02 03:04")]
+    assert [(row["total_amount"], row["updated_at"]) for row in exported] == [
+        (60, "2025-01-02 03:04"),
+        (10, "2025-01-02 03:04"),
+    ]
     assert "김" in text and "cust_key" not in text
     assert tuples(read_json(spark, f"{tmp_path}/bad_pages", "page_id bigint")) == [(3,), (7,), (8,)]

@@ -73,7 +73,9 @@ def outcomes(request, spark, sample_dir, tmp_path_factory):
     if request.param == "damaged":
         # Without automatic broadcasts the queries take the paths meant for large tables.
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        folder = write_tables(tmp_path_factory.mktemp("damaged"), {name: damaged(sample_dir, name) for name in TABLE_FIELDS})
+        folder = write_tables(
+            tmp_path_factory.mktemp("damaged"), {name: damaged(sample_dir, name) for name in TABLE_FIELDS}
+        )
     elif request.param == "empty":
         folder = write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLE_FIELDS, ()))
 

@@ -36,7 +36,8 @@ def sales(rows):
     ],
 )
 def test_best_sellers_of_a_period(sales, year, season, expected):
-    assert tuples(products.top_products(sales, 3, year, season), "rank", "product", "total_qty", "order_count") == expected
+    found = tuples(products.top_products(sales, 3, year, season), "rank", "product", "total_qty", "order_count")
+    assert found == expected
 
 
 def test_an_order_that_spans_years_counts_once_across_them(sales):
@@ -55,7 +56,9 @@ def companions_by_all_pairs(baskets: list[set[str]], limit: int) -> list[tuple]:
     return sorted(
         (product, rank, companion, -negated, orders[product], -negated / orders[product])
         for product in orders
-        for rank, (negated, companion) in enumerate(sorted((-n, b) for (a, b), n in shared.items() if a == product)[:limit], 1)
+        for rank, (negated, companion) in enumerate(
+            sorted((-n, b) for (a, b), n in shared.items() if a == product)[:limit], 1
+        )
     )
 
 
@@ -72,6 +75,8 @@ def test_companions_are_exact_wherever_bulk_orders_begin(rows, bulk_above):
 
 
 def test_a_giant_order_is_not_paired_up(spark, as_if_large):
-    lines = spark.range(100_000).select(F.lit("giant").alias("order_no"), F.format_string("p%06d", "id").alias("product"))
+    lines = spark.range(100_000).select(
+        F.lit("giant").alias("order_no"), F.format_string("p%06d", "id").alias("product")
+    )
     mentions = bought_together(lines, 2).groupBy("companion").count()
     assert tuples(mentions) == [("p000000", 99_999), ("p000001", 99_999), ("p000002", 2)]

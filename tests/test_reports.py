@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from storetally.jobs.reports import CommentaryResult, daily_prompts, write_commentary, write_reports
-from storetally.operators import analyses, reports
+from storetally.operators import reports
 from storetally.operators.commentary import LanguageModel
 from storetally.operators.documents import report_documents
 from storetally.shop import Shop
@@ -20,7 +20,11 @@ from tests.support import tuples
 def shop(spark, data_dir):
     briefing = {"overall_assessment": "<b>순항</b>", "weekly_trends": [{"title": "주말 강세"}]}
     folder = data_dir(
-        daily_runs=[run(1, "2024-03-01", ad(1000, 2.5, 3000)), run(2, "2024-03-02", ad(4000, 1200, 10700)), run(3, "2024-03-03")],
+        daily_runs=[
+            run(1, "2024-03-01", ad(1000, 2.5, 3000)),
+            run(2, "2024-03-02", ad(4000, 1200, 10700)),
+            run(3, "2024-03-03"),
+        ],
         shop_orders=[order(1, 12_345)],
         ad_campaign_rows=[ad(n * 1000, 1, 2500, seq=n, run_id=1, campaign_name=f"캠페인{n}") for n in range(1, 6)],
         competitor_listings=[listing(1, "rival", "Tee & Cap")],
@@ -38,8 +42,12 @@ def test_the_summary_line_uses_the_best_evidence(shop):
 
 
 def test_a_digest_shows_what_there_is_and_nothing_else(shop):
-    (full,), _, (bare,) = tuples(reports.daily_digest(shop.daily_stats, shop.campaigns, shop.competitor_analyses), "digest")
-    for expected in ("2024-03-01", "1,000원", "3.0x (양호)", "2.5건", "400원", "12,345원", "캠페인5 / 5,000원 / ROAS 0.5x", "모자 인기"):
+    (full,), _, (bare,) = tuples(
+        reports.daily_digest(shop.daily_stats, shop.campaigns, shop.competitor_analyses), "digest"
+    )
+    for expected in (
+        "2024-03-01", "1,000원", "3.0x (양호)", "2.5건", "400원", "12,345원", "캠페인5 / 5,000원 / ROAS 0.5x", "모자 인기"
+    ):
         assert expected in full
     assert "캠페인2" not in full and bare.count("■") == 1
 
@@ -52,7 +60,9 @@ def test_the_latest_briefing_may_carry_older_commentary(shop):
 
 def test_every_day_gets_an_escaped_report_file(spark, shop, tmp_path):
     write_reports(shop, tmp_path / "reports")
-    files = {path.name: path.read_text("utf-8") for path in Path(current_export(spark, tmp_path / "reports")).glob("*.html")}
+    files = {
+        path.name: path.read_text("utf-8") for path in Path(current_export(spark, tmp_path / "reports")).glob("*.html")
+    }
     assert sorted(files) == [f"report_2024-03-0{number}.html" for number in (1, 2, 3)]
     for expected in ("₩12,345", "-1건", "&lt;b&gt;순항", "주말 강세", "Tee &amp; Cap", "모자 인기", "캠페인1", "</html>"):
         assert expected in files["report_2024-03-01.html"]
@@ -63,14 +73,18 @@ def test_a_long_campaign_table_continues_on_linked_pages(shop):
     inputs = shop.daily_stats, shop.campaigns, shop.briefings, shop.competitor_lists, shop.competitor_analyses
     pages = report_documents(*inputs, entries_per_page=2).where("campaigns > 0").orderBy("page").collect()
     assert [re.findall(r"캠페인(\d)", page.document) for page in pages] == [["5", "4"], ["3", "2"], ["1"]]
-    assert [re.findall('href="(.*?)"', page.document) for page in pages] == [[pages[1].file_name], [pages[2].file_name], []]
+    assert [re.findall('href="(.*?)"', page.document) for page in pages] == [
+        [pages[1].file_name],
+        [pages[2].file_name],
+        [],
+    ]
 
 
 def test_prompts_carry_the_whole_day(shop):
     prompts = {(str(on), brand): prompt for on, _, brand, prompt in daily_prompts(shop).collect()}
     assert sorted(prompts) == [("2024-03-01", ""), ("2024-03-01", "rival"), ("2024-03-02", "")]
     record = json.loads(prompts["2024-03-01", ""].rpartition("\n\n")[2])
-    assert (len(record["campaigns"]), record["shop_revenue"]) == (5, 12_345)
+    assert (len(record["campaigns"]), record["all_campaigns"]["spend"], record["shop_revenue"]) == (5, 15_000, 12_345)
     assert "1. Tee & Cap / 1,000원" in prompts["2024-03-01", "rival"]
 
 
@@ -88,6 +102,6 @@ def test_commentary_retries_and_later_asks_only_what_is_missing(shop, warehouse)
     assert tuples(warehouse["model_errors"].read(), "brand", "error") == [("rival", "TimeoutError: busy")]
     assert write_commentary(prompts, LanguageModel(lambda _: '{"gap": "second"}'), warehouse) == CommentaryResult(1, 0)
 
-    stored = warehouse["model_replies"].read()
-    assert tuples(analyses.briefing_analyses(stored), "reply_id", "overall_assessment") == [(1, "first"), (2, "first")]
-    assert tuples(analyses.competitor_analyses(stored), "reply_id", "gap") == [(3, "second")]
+    briefings = tuples(warehouse["briefing_analysis"].read(), "reply_id", "overall_assessment")
+    assert briefings == [(1, "first"), (2, "first")]
+    assert tuples(warehouse["competitor_analysis"].read(), "reply_id", "gap") == [(3, "second")]

@@ -70,7 +70,12 @@ def test_a_load_cleans_deduplicates_and_can_be_repeated(export_rows, warehouse):
 def test_the_audit_charges_a_duplicate_to_the_losing_file(export_rows):
     files = file_layouts(export_rows)
     audit = load_audit(typed_export_lines(export_rows, files), files).drop("first_date", "last_date")
-    assert tuples(audit) == [(None, None, 8, 3, 2, 3), (0, "current", 5, 2, 1, 2), (1, "legacy", 3, 1, 1, 1), (2, "current", 0, 0, 0, 0)]
+    assert tuples(audit) == [
+        (None, None, 8, 3, 2, 3),
+        (0, "current", 5, 2, 1, 2),
+        (1, "legacy", 3, 1, 1, 1),
+        (2, "current", 0, 0, 0, 0),
+    ]
 
 
 def write_csv(path, table) -> str:
@@ -105,14 +110,16 @@ def workbook(sheet_rows: str) -> bytes:
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     relations = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     parts = {
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="{relations}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
+        "xl/workbook.xml": f"""<workbook {main} xmlns:r="{relations}">
+            <sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>""",
         "xl/_rels/workbook.xml.rels": f"""<Relationships>
             <Relationship Id="a" Type="{relations}/worksheet" Target="worksheets/sheet1.xml"/>
             <Relationship Id="b" Type="{relations}/worksheet" Target="/xl/worksheets/sheet2.xml"/>
             <Relationship Id="c" Type="{relations}/sharedStrings" Target="sharedStrings.xml"/></Relationships>""",
         "xl/worksheets/sheet1.xml": f'<worksheet {main}><sheetData><row r="1"/></sheetData></worksheet>',
         "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{sheet_rows}</sheetData></worksheet>",
-        "xl/sharedStrings.xml": f"<sst {main}><si><r><t>린넨 </t></r><r><t>[AB1]</t></r><rPh><t>hint</t></rPh></si></sst>",
+        "xl/sharedStrings.xml": f"""<sst {main}>
+            <si><r><t>린넨 </t></r><r><t>[AB1]</t></r><rPh><t>hint</t></rPh></si></sst>""",
     }
     content = BytesIO()
     with ZipFile(content, "w") as archive:
@@ -122,7 +129,8 @@ def workbook(sheet_rows: str) -> bytes:
 
 
 def test_every_kind_of_cell():
-    sheet = """<row r="2"><c r="B2" t="s"><v>0</v></c><c t="inlineStr"><is><t>a &amp; b</t></is></c><c r="F2" s="1"/></row>
+    sheet = """
+        <row r="2"><c r="B2" t="s"><v>0</v></c><c t="inlineStr"><is><t>a &amp; b</t></is></c><c r="F2" s="1"/></row>
         <row><c><v>45352.99</v></c><c><v>20240301400000005</v></c><c><v>3.9E4</v></c><c><v>-2.50</v></c></row>
         <row><c><v>1E300</v></c><c t="str"><f>A1</f><v>computed</v></c></row>"""
     assert first_sheet(workbook(sheet), date_columns={0}) == [
@@ -136,14 +144,19 @@ def test_unreadable_workbooks_are_skipped_and_listed(spark, rows, warehouse, tmp
     good = """<row r="1"><c r="BG1" t="s"><v>0</v></c></row>
         <row r="5"><c r="A5"><v>7</v></c><c r="O5"><v>45352.5</v></c><c r="T5" t="s"><v>0</v></c></row>"""
     # The last two are deliberately corrupted: a cut-off archive, and a sheet that breaks after a valid row.
-    files = {"a.xlsx": workbook(good), "b.xlsx": workbook(good)[:-40], "c.xlsx": workbook(good.replace(">7<", ">8<") + "<row>")}
+    files = {
+        "a.xlsx": workbook(good),
+        "b.xlsx": workbook(good)[:-40],
+        "c.xlsx": workbook(good.replace(">7<", ">8<") + "<row>"),
+    }
     (tmp_path / "in").mkdir()
     for name, content in files.items():
         (tmp_path / "in" / name).write_bytes(content)
     missing = rows("export_workbooks", (9, "d.xlsx", None))
 
     sales.load_workbooks(read_workbook_files(spark, [str(tmp_path / "in")]).unionByName(missing), warehouse)
-    assert tuples(sales.read_product_sales(warehouse), "order_no", "order_date", "product_code") == [("7", day("2024-03-01"), "AB1")]
+    found = tuples(sales.read_product_sales(warehouse), "order_no", "order_date", "product_code")
+    assert found == [("7", day("2024-03-01"), "AB1")]
     report = tuples(warehouse["workbook_report"].read(), "file_name", "layout", "data_rows", "problem")
     assert report[0] == ("a.xlsx", "legacy", 1, None)
     assert [problem.split(":")[0] for *_, problem in report[1:]] == ["unreadable", "unreadable", "missing"]
@@ -162,7 +175,9 @@ def rows_by_dom(content: bytes):
     def text(node, tag: str) -> str:
         return "".join(piece.data for element in node.getElementsByTagName(tag) for piece in element.childNodes)
 
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in find("_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        link.getAttribute("Id"): link.getAttribute("Target") for link in find("_rels/workbook.xml.rels", "Relationship")
+    }
     shared = [text(entry, "t") for entry in find("sharedStrings.xml", "si")]
     letters = [first + second for first in ("", "A", "B") for second in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
     for row in find(targets[find("workbook.xml", "sheet")[0].getAttribute("r:id")], "row"):
@@ -176,7 +191,8 @@ def rows_by_dom(content: bytes):
 
 
 def test_the_sample_workbooks_load_like_their_cells(spark, rows, sample_dir):
-    files = [file for file in read_table(spark, sample_dir, "export_workbooks").collect() if is_zipfile(BytesIO(file.workbook))]
+    stored = read_table(spark, sample_dir, "export_workbooks").collect()
+    files = [file for file in stored if is_zipfile(BytesIO(file.workbook))]
     decoded = [(file.file_id, number, "", row) for file in files for number, row in rows_by_dom(file.workbook)]
     expected = tuples(export_sales(rows("export_rows", *decoded)), *SHOWN)
     assert len(expected) > 100 and tuples(sales_workbook_load(spark, sample_dir), *SHOWN) == expected
@@ -185,9 +201,18 @@ def test_the_sample_workbooks_load_like_their_cells(spark, rows, sample_dir):
 def test_refreshing_in_any_order_equals_applying_extracts_one_by_one(rows, warehouse):
     chance = random.Random(2)
     days, statuses = ["2025-01-31", "2025-02-01", "2025-02-02", None], ["OSS01", "OSS02", "", None]
-    stored = [line(f"s{n}", "tee", on=chance.choice([*days, "2025-02-03"]), status=chance.choice(statuses)) for n in range(40)]
+    stored = [
+        line(f"s{n}", "tee", on=chance.choice([*days, "2025-02-03"]), status=chance.choice(statuses)) for n in range(40)
+    ]
     extracted = [
-        oms_order(n, f"e{n}", *[item("tee")] * chance.randrange(3), status=chance.choice(statuses), on=chance.choice(days), extract=n // 5)
+        oms_order(
+            n,
+            f"e{n}",
+            *[item("tee")] * chance.randrange(3),
+            status=chance.choice(statuses),
+            on=chance.choice(days),
+            extract=n // 5,
+        )
         for n in range(40)
     ]
 

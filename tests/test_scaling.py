@@ -63,7 +63,9 @@ def test_top_lists_are_cut_before_the_shuffle(skewed):
 
 
 def test_one_row_per_key_keeps_its_nulls(rows):
-    versions = rows("key: string, seq: int, value: string", ("a", 1, "x"), ("a", 2, None), (None, 3, None), (None, 4, "y"))
+    versions = rows(
+        "key: string, seq: int, value: string", ("a", 1, "x"), ("a", 2, None), (None, 3, None), (None, 4, "y")
+    )
     assert tuples(latest_per_key(versions, ["key"], "seq")) == [(None, 4, "y"), ("a", 2, None)]
     assert tuples(first_per_key(versions, ["key"], "seq")) == [(None, 3, None), ("a", 1, "x")]
 
@@ -80,7 +82,12 @@ def test_components_of_a_long_chain_a_star_and_a_ring(rows):
     edges += [(1, 2), (2, 3), (3, 1), (2, 1), (9, 9)]
 
     groups = connected_components(rows("a: bigint, b: bigint", *edges)).groupBy("component").agg(F.collect_list("node"))
-    assert sorted(sorted(nodes) for _, nodes in groups.collect()) == [[1, 2, 3], [*range(400, 600)], chain, sorted(shuffled)]
+    assert sorted(sorted(nodes) for _, nodes in groups.collect()) == [
+        [1, 2, 3],
+        [*range(400, 600)],
+        chain,
+        sorted(shuffled),
+    ]
 
 
 def test_scans_read_only_what_they_need(spark, sample_dir, configure):

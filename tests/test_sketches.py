@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from storetally.operators import sketches
 from storetally.plans.customers import approx_distinct_buyers, approx_spend_quantiles
@@ -30,7 +29,9 @@ def test_buyers_of_many_months_count_once(spark):
     bought = spark.range(600_000).selectExpr(
         "string(id % 200000) AS cust_key", "1L AS amount", "make_date(2024, int(id / 50000) + 1, 1) AS order_date"
     )
-    estimates = dict(tuples(sketches.buyers_by_period(sketches.monthly_buyer_summaries(bought)), "period", "buyer_estimate"))
+    estimates = dict(
+        tuples(sketches.buyers_by_period(sketches.monthly_buyer_summaries(bought)), "period", "buyer_estimate")
+    )
     assert (estimates["2024-01"], estimates["all"]) == pytest.approx((50_000, 200_000), rel=0.02)
 
 
@@ -50,7 +51,8 @@ def test_quantiles_are_real_totals_near_their_rank(spark, sample_dir):
 
 def test_order_estimates_count_an_empty_number_and_no_null(spark, rows):
     few = rows("stored_sales", line("", "tee"), line("", "tee"), line("1", "tee"), line(None, "cap", -2, None))
-    assert tuples(sketches.running_product_totals(few), "product", "total_qty", "order_estimate") == [("cap", -2, 0), ("tee", 3, 2)]
+    found = tuples(sketches.running_product_totals(few), "product", "total_qty", "order_estimate")
+    assert found == [("cap", -2, 0), ("tee", 3, 2)]
 
     many = spark.range(200_000).selectExpr(
         "string(id div 2) AS order_no", "'tee' AS product", "1L AS qty", "1L AS price", "date'2024-01-01' AS order_date"
@@ -61,7 +63,9 @@ def test_order_estimates_count_an_empty_number_and_no_null(spark, rows):
 @pytest.mark.parametrize("arrange", [list, reversed, lambda lines: random.Random(0).sample(lines, len(lines))])
 def test_best_sellers_keep_their_bounds_in_any_row_order(rows, configure, arrange):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
-    units = Counter({"exactly 1%": 300, "large": 5_000, "just under half": 149, **{f"tail {n}": 1 for n in range(24_551)}})
+    units = Counter(
+        {"exactly 1%": 300, "large": 5_000, "just under half": 149, **{f"tail {n}": 1 for n in range(24_551)}}
+    )
     lines = [line("1", product) for product in units.elements()]
     lines += [line("1", "", 7, "2023-01-01"), line("1", "returned", -9_000), line("1", "undated", 9_000, None)]
 

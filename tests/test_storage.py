@@ -95,10 +95,28 @@ def test_a_revision_must_stay_in_its_periods(spark, rows, tmp_path):
     assert tuples(table.read()) == [(JAN_1, 1)]
 
 
-AWKWARD_TEXTS = ["007", "a,b", 'say "hi"', '"', '""', "a\nb", "a\r\nb", "a\rb", "b\r", " x ", "#no", "\\", '\\"', "🔥", ""]
-
-
-@pytest.mark.parametrize("write, read", [(exports.write_csv, exports.read_csv), (exports.write_json, exports.read_json)])
+AWKWARD_TEXTS = [
+    "007",
+    "a,b",
+    'say "hi"',
+    '"',
+    '""',
+    "a\nb",
+    "a\r\nb",
+    "a\rb",
+    "b\r",
+    " x ",
+    "#no",
+    "\\",
+    '\\"',
+    "🔥",
+    "",
+]
+
+
+@pytest.mark.parametrize(
+    "write, read", [(exports.write_csv, exports.read_csv), (exports.write_json, exports.read_json)]
+)
 def test_exports_keep_text_exactly_and_replace_each_other(spark, rows, tmp_path, write, read):
     texts = rows("a: string, b: string", *((value, value) for value in AWKWARD_TEXTS))
     write(texts.limit(1), tmp_path)

@@ -74,7 +74,9 @@ def test_product_totals(deliver, shop, warehouse):
 
 def test_shipping_backlog(deliver, shop, warehouse):
     deliver("oms_orders", lambda rows: streams.follow_shipping_backlog(rows, warehouse))
-    assert_same_rows(warehouse["shipping_backlog"].read().drop("waiting"), fulfilment.waiting_orders(shop.table("oms_orders")))
+    assert_same_rows(
+        warehouse["shipping_backlog"].read().drop("waiting"), fulfilment.waiting_orders(shop.table("oms_orders"))
+    )
 
 
 def test_sales(deliver, shop, warehouse):
@@ -94,7 +96,9 @@ def test_chat_intents_ignore_redeliveries(deliver, shop, warehouse):
 def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
     (tmp_path / "landing").mkdir()
     pq.write_table(arrow_table("shop_orders", [order(1, 2), order(2, 3)]), tmp_path / "landing" / "orders.parquet")
-    stream = streams.follow_daily_shop_stats(stream_table(spark, str(tmp_path / "landing"), "shop_orders"), warehouse, "1 second")
+    stream = streams.follow_daily_shop_stats(
+        stream_table(spark, str(tmp_path / "landing"), "shop_orders"), warehouse, "1 second"
+    )
     try:
         stream.processAllAvailable()
         assert stream.isActive and tuples(warehouse["daily_shop_stats"].read(), "revenue", "aov") == [(5, 2)]
