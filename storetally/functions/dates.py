@@ -36,10 +36,10 @@ def epoch_to_local_date(epoch_seconds: Column, tz: str = SHOP_TIME_ZONE) -> Colu
     return local_date(F.timestamp_seconds(F.when(is_known_time(epoch_seconds), epoch_seconds)), tz)
 
 
-def near_day(epoch_seconds: Column, day: date) -> Column:
-    """Literal bounds that hold the day in every time zone, so a scan can skip the other days."""
-    midnight = (day - date(1970, 1, 1)).days * SECONDS_PER_DAY
-    return epoch_seconds.between(midnight - SECONDS_PER_DAY, midnight + 2 * SECONDS_PER_DAY)
+def near_days(epoch_seconds: Column, first: date, last: date) -> Column:
+    """Literal bounds that hold a stretch of days in every time zone, so a scan can skip the other days."""
+    start, end = ((day - date(1970, 1, 1)).days * SECONDS_PER_DAY for day in (first, last))
+    return epoch_seconds.between(start - SECONDS_PER_DAY, end + 2 * SECONDS_PER_DAY)
 
 
 def exact_date(text: Column) -> Column:

@@ -20,11 +20,11 @@ def parse_object(text: Column, fields: str = "") -> Column:
     the object. The rare text that gets flagged is checked again for syntax alone; if that passes,
     its wrongly typed fields are null and the others stand.
     """
-    marker = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":'), marker.cast("string"), F.lit("}]}"))
+    marker = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":'), marker, F.lit("}]}"))
 
     def parse(declared: str) -> Column:
-        entry = ", ".join(filter(None, [declared, "_end: bigint"]))
+        entry = ", ".join(filter(None, [declared, "_end: string"]))
         return F.from_json(wrapped, f"items array<struct<{entry}>>, _rejected string", _STRICT)
 
     def accept(parsed: Column) -> Column:

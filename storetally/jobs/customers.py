@@ -14,7 +14,7 @@ from storetally.operators.customer_lists import CustomerSearch, public_columns,
 from storetally.operators.customers import customer_kpis, customer_summary, purchases
 from storetally.operators.joins import join_lookup
 from storetally.sources.feeds import scan_shop_orders
-from storetally.sources.pages import SHOP, decode_pages, quarantined_pages
+from storetally.sources.pages import SHOP, count_records, decode_pages, quarantined_pages
 from storetally.storage import exports
 from storetally.storage.run_log import DEFAULT_LEASE, RunLog
 from storetally.storage.scratch import cached, materialize
@@ -83,11 +83,11 @@ def _store_complete_crawls(decoded: DataFrame, warehouse: Warehouse, tz: str) ->
     if not used:
         return UpdateResult(used, rejected)
 
-    orders = scan_shop_orders(join_lookup(decoded, crawls.where(complete), ["crawl_id"], "page_id", "left_semi"))
+    accepted = join_lookup(decoded, crawls.where(complete), ["crawl_id"], "page_id", "left_semi", frequency="good")
     table = warehouse["customer_summary"]
-    table.replace(customer_summary(purchases(orders, tz)))
+    table.replace(customer_summary(purchases(scan_shop_orders(accepted), tz)))
     stored = customer_kpis(table.read()).first()
-    return UpdateResult(used, rejected, orders.count(), stored.customers, stored.revenue)
+    return UpdateResult(used, rejected, count_records(accepted), stored.customers, stored.revenue)
 
 
 def merge_corrections(orders: DataFrame, warehouse: Warehouse, tz: str = SHOP_TIME_ZONE) -> None:
@@ -105,7 +105,7 @@ def merge_corrections(orders: DataFrame, warehouse: Warehouse, tz: str = SHOP_TI
         return
 
     stored = versions.read()
-    newer = materialize(corrections.newer_versions(stored, arrived))
+    newer = materialize(corrections.newer_versions(stored, materialize(arrived)))
     if not newer.isEmpty():
         summary.upsert(corrections.corrected_customers(stored, newer), delete_when=F.col("order_count").isNull())
         versions.upsert(newer.drop("former_key"))

@@ -1,8 +1,9 @@
 """The daily job and the five tables that it keeps."""
 
 import logging
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,19 @@ class DailySources:
         """The names of the inputs that are not there."""
         return [source.name for source in fields(self) if getattr(self, source.name) is None]
 
+    def of_day(self, day: date) -> "DailySources":
+        """Only one report day's run and what it fetched, by literal filters that reach the scans."""
+        on_day = F.col("report_date") == day
+        of_run = F.col("run_id") == self.daily_runs.where(on_day).agg(F.max("run_id")).first()[0]
+        filters = {
+            "daily_runs": of_run,
+            "ad_campaign_rows": of_run,
+            "competitor_listings": of_run,
+            "model_replies": on_day,
+        }
+        present = filters.keys() - self.missing()
+        return replace(self, **{name: getattr(self, name).where(filters[name]) for name in present})
+
 
 def upsert_daily_stats(stats: DataFrame, warehouse: Warehouse) -> None:
     """Insert or replace days in ``daily_stats``, unless a later run is already stored."""
@@ -48,7 +62,7 @@ def upsert_daily_stats(stats: DataFrame, warehouse: Warehouse) -> None:
 
 def apply_runs(runs: DataFrame, orders: DataFrame, warehouse: Warehouse, tz: str = SHOP_TIME_ZONE) -> None:
     """Store each day as its latest run saw it, without the orders that arrived later."""
-    upsert_daily_stats(daily.stats_at_start(latest_runs(runs), daily.day_orders(orders, tz)), warehouse)
+    upsert_daily_stats(daily.stats_at_start(latest_runs(runs), daily.day_orders_for(runs, orders, tz)), warehouse)
 
 
 def replace_campaign_days(campaign_rows: DataFrame, runs: DataFrame, warehouse: Warehouse) -> None:
@@ -87,25 +101,23 @@ def run_daily(
     The tables are written independently. One whose input is missing is left as it is, except that
     missing orders give zero shop figures. Returns the tables that were written.
     """
-
-    def of_day(rows: DataFrame) -> DataFrame:
-        return rows if day is None else rows.where(F.col("report_date") == day)
-
     for name in sources.missing():
         log.warning("%s is missing; going on without it", name)
-    runs = of_day(sources.daily_runs)
-    orders = empty_table(warehouse.spark, "shop_orders") if sources.shop_orders is None else sources.shop_orders
+    sources = sources if day is None else sources.of_day(day)
+    runs = sources.daily_runs
+
+    def store_stats() -> None:
+        orders = empty_table(warehouse.spark, "shop_orders") if sources.shop_orders is None else sources.shop_orders
+        upsert_daily_stats(daily.daily_stats(runs, daily.day_orders_for(runs, orders, tz)), warehouse)
 
-    steps = {
-        "daily_stats": lambda: upsert_daily_stats(daily.daily_stats(runs, daily.day_orders(orders, tz, day)), warehouse)
-    }
+    steps = {"daily_stats": store_stats}
     if sources.ad_campaign_rows is not None:
-        steps["campaigns"] = lambda: replace_campaign_days(sources.ad_campaign_rows, runs, warehouse)
+        steps["campaigns"] = partial(replace_campaign_days, sources.ad_campaign_rows, runs, warehouse)
     if sources.competitor_listings is not None:
-        steps["competitor_products"] = lambda: replace_competitor_days(sources.competitor_listings, runs, warehouse)
+        steps["competitor_products"] = partial(replace_competitor_days, sources.competitor_listings, runs, warehouse)
     if sources.model_replies is not None:
-        steps["briefing_analysis"] = lambda: upsert_briefing_analyses(of_day(sources.model_replies), warehouse)
-        steps["competitor_analysis"] = lambda: upsert_competitor_analyses(of_day(sources.model_replies), warehouse)
+        steps["briefing_analysis"] = partial(upsert_briefing_analyses, sources.model_replies, warehouse)
+        steps["competitor_analysis"] = partial(upsert_competitor_analyses, sources.model_replies, warehouse)
     return list(run_steps(warehouse.spark, steps))
 
 
@@ -116,6 +128,6 @@ def backfill_daily_stats(orders: DataFrame, warehouse: Warehouse, tz: str = SHOP
     added = days.count()
     if added:
         without_run = empty_table(warehouse.spark, "daily_runs").unionByName(days, allowMissingColumns=True)
-        table.upsert(daily.daily_stats(without_run, daily.day_orders(orders, tz)))
+        table.upsert(daily.daily_stats(without_run, daily.day_orders_for(days, orders, tz)))
     log.info("%d missed days filled in", added)
     return added

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storetally.jobs.steps import run_steps
 from storetally.operators.customers import CONTACTS
 from storetally.operators.fulfilment import flatten_order_items
 from storetally.sources import feeds, pages, schemas
@@ -47,11 +46,6 @@ def ingest_pages(responses: DataFrame, feed: str, warehouse: Warehouse) -> DataF
     ingest = INGESTS[feed]
     table, quarantine = warehouse[ingest.table], warehouse[f"quarantined_{feed}_pages"]
     with cached(pages.decode_pages(responses, ingest.feed)) as decoded:
-        run_steps(
-            warehouse.spark,
-            {
-                "rows": lambda: table.replace(ingest.rows(decoded)),
-                "quarantine": lambda: quarantine.replace(pages.quarantined_pages(decoded)),
-            },
-        )
+        quarantine.replace(pages.quarantined_pages(decoded))
+        table.replace(ingest.rows(decoded))
     return table.read()

@@ -15,28 +15,35 @@ RECENT_DAYS = 90
 
 def customer_histories(bought: DataFrame, cutoffs: list[date], horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Each customer as known at each ``cutoff``, and whether they ``bought_again`` within the horizon."""
-    days = bought.withColumn("cutoff", F.explode(F.lit(cutoffs))).withColumn("age", F.datediff("cutoff", "order_date"))
-    age = F.col("age")
+    visits = bought.groupBy("cust_key", "order_date").agg(F.count("*").alias("orders"), F.sum("amount").alias("amount"))
+    age = F.datediff("cutoff", "order_date")
     past = age >= 0
     histories = (
-        days.where(age >= -horizon_days)
+        visits.withColumn("cutoff", F.explode(F.lit(cutoffs)))
+        .where(age >= -horizon_days)
         .groupBy("cutoff", "cust_key")
         .agg(
-            F.count_if(past).alias("order_count"),
+            F.sum(F.when(past, F.col("orders"))).alias("order_count"),
             F.sum(F.when(past, F.col("amount"))).alias("total_amount"),
             F.min(F.when(past, age)).alias("days_since_last"),
             F.max(age).alias("days_since_first"),
-            F.count_if(past & (age < RECENT_DAYS)).alias("recent_orders"),
+            F.count_if(past).alias("buying_days"),
+            F.count_if(past & (age < RECENT_DAYS)).alias("recent_buying_days"),
             F.bool_or(~past).alias("bought_again"),
         )
     )
-    return histories.where(F.col("order_count") > 0)
+    return histories.where(F.col("buying_days") > 0)
 
 
 def _features() -> list[Column]:
-    """Recency, frequency, spend and tenure. Logarithms keep one giant account from steering the fit."""
-    logged = ("days_since_last", "order_count", "total_amount", "days_since_first", "recent_orders")
-    return [F.col("days_since_last") / 365, *(F.log1p(name) for name in logged)]
+    """Recency, frequency, order value and tenure.
+
+    Frequency counts days rather than rows, so an order that was fetched again does not look like
+    loyalty. Logarithms keep one giant account from steering the fit.
+    """
+    order_value = F.col("total_amount") / F.col("order_count")
+    logged = ("days_since_last", "buying_days", "recent_buying_days", order_value, "days_since_first")
+    return [F.col("days_since_last") / 365, *map(F.log1p, logged)]
 
 
 def fit_repeat_model(histories: DataFrame) -> Column:

@@ -7,7 +7,7 @@ from storetally.functions.chat import INTENT_RULES, IntentRules, asked_season, a
 from storetally.functions.dates import SHOP_TIME_ZONE, local_date
 from storetally.functions.json_text import parse_object
 from storetally.functions.text import or_blank, strip
-from storetally.operators.common import with_computed
+from storetally.operators.common import drop_copies, with_computed
 from storetally.operators.joins import join_lookup, measured
 
 SETUP, BLOCKED, EMPTY, ANSWER = "setup", "blocked", "empty", "answer"
@@ -90,4 +90,4 @@ def intent_counts(
     """
     routed = classify_messages(route_messages(extract_messages(messages), allowed_users), rules)
     labels = routed.select("message_id", local_date("received_at", tz).alias("message_date"), "route", "intent")
-    return labels.dropDuplicates(["message_id"]).groupBy(*labels.columns[1:]).agg(F.count("*").alias("messages"))
+    return drop_copies(labels, "message_id").groupBy(*labels.columns[1:]).agg(F.count("*").alias("messages"))

@@ -4,7 +4,7 @@ Each possible reply is written once, under a ``topic`` such as ``briefing:5001``
 ``products:2024:spring``, and questions look theirs up in one join.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetally.functions.ads import roas_band
@@ -50,10 +50,11 @@ def _topics(rows: DataFrame, key: str, replies: dict[str, tuple[Column, Column]]
 
 
 def _recent_days(run_stats: DataFrame) -> DataFrame:
-    """For each run, the week up to its day as stored when it started."""
-    week = F.explode(F.sequence(F.date_sub("report_date", RECENT_DAYS - 1), "report_date")).alias("report_date")
-    viewers = run_stats.select(F.col("run_id").alias("viewer"), F.col("created_at").alias("viewed_at"), week)
-    stored = viewers.join(run_stats, "report_date").where(F.col("created_at") <= F.col("viewed_at"))
+    """For each run, the latest days up to its own, as they were stored when it started."""
+    days = run_stats.withColumn("day_no", F.dense_rank().over(Window.orderBy("report_date")))
+    recent = F.explode(F.sequence(F.col("day_no") - RECENT_DAYS + 1, "day_no")).alias("day_no")
+    viewers = days.select(F.col("run_id").alias("viewer"), F.col("created_at").alias("viewed_at"), recent)
+    stored = viewers.join(days, "day_no").where(F.col("created_at") <= F.col("viewed_at"))
     shop_line = describe("{report_date} 주문 {shop_order_count}건 · 매출 {shop_revenue}원 · 객단가 {shop_aov}원")
     ad_line = describe("{report_date} 광고비 {spend}원 · ROAS {ad_roas}x · 구매 {ad_purchases}건 · CPA {ad_cpa}원")
     return (
@@ -83,12 +84,19 @@ def _competitor_texts(lists: DataFrame, analyses: DataFrame) -> DataFrame:
 def run_topics(
     run_stats: DataFrame, run_campaigns: DataFrame, briefings: DataFrame, lists: DataFrame, analyses: DataFrame
 ) -> DataFrame:
-    """The replies that depend on which daily run was current: shop, ads, briefing, competitor and free-form."""
+    """The replies that depend on which daily run was current: shop, ads, briefing, competitor and free-form.
+
+    A day without commentary or competitor lists shows the latest earlier ones. The windows here span
+    only the run log, which grows with the calendar and not with the shop.
+    """
+    so_far = Window.orderBy("report_date")
+    carried = {name: F.last(name, ignorenulls=True).over(so_far) for name in ("overall_assessment", "competitor")}
     days = (
         run_stats.join(_recent_days(run_stats), "run_id")
         .join(top_campaign_lines(run_campaigns, CAMPAIGNS_PER_REPLY, "run_id"), "run_id", "left")
         .join(briefings.select("report_date", "overall_assessment"), "report_date", "left")
         .join(_competitor_texts(lists, analyses), "report_date", "left")
+        .withColumns(carried)
     )
     shop = describe("주문 {shop_order_count}건 · 매출 {shop_revenue}원\n객단가 {shop_aov}원 · 실제 ROAS {shop_roas}x")
     ads = describe(

@@ -1,8 +1,9 @@
 """Small building blocks that most operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,22 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) ->
     return _one_per_key(rows, keys, order, F.min_by)
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, on a table or a stream, where rows with the same key are exact copies.
+
+    On a stream Spark sends all copies of a key to one task, so each task first drops those that it sees itself.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+
+
 def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is evaluated once per row.
 

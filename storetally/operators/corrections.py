@@ -28,8 +28,13 @@ def summarize_versions(versions: DataFrame) -> DataFrame:
 
 
 def newer_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The arrived versions that add or replace an order, with the ``former_key`` of its customer."""
-    known = stored.select("order_key", F.col("seq").alias("stored_seq"), F.col("cust_key").alias("former_key"))
+    """The arrived versions that add or replace an order, with the ``former_key`` of its customer.
+
+    The stored orders are narrowed to the arrived ones first, so a small batch never shuffles them all.
+    """
+    known = stored.join(arrived, "order_key", "left_semi").select(
+        "order_key", F.col("seq").alias("stored_seq"), F.col("cust_key").alias("former_key")
+    )
     is_newer = F.col("stored_seq").isNull() | (F.col("seq") > F.col("stored_seq"))
     return arrived.join(known, "order_key", "left").where(is_newer).drop("stored_seq")
 

@@ -13,7 +13,6 @@ from storetally.operators.ranking import number_rows
 # Contact columns and the fields of ``orderer`` that they come from.
 CONTACTS = {"name": "name", "phone": "call", "email": "email", "member_code": "member_code"}
 REPEAT_BUYER_ORDERS = 2
-HISTORY_PIECES = 256
 
 
 def is_paid() -> Column:
@@ -67,22 +66,15 @@ def order_sequence(bought: DataFrame) -> DataFrame:
 def order_history(bought: DataFrame) -> DataFrame:
     """Each customer's purchases as one complete list in arrival order.
 
-    Stretches of the list are sorted in parallel, which leaves a single task only to chain them. One
-    row must still hold the whole list; :func:`order_sequence` has no such limit.
+    A list is one row, so the largest customer's must fit in one task, however it is assembled.
+    :func:`order_sequence` gives the same history without that limit.
     """
-    bounds = bought.agg(F.struct(F.min("seq").alias("low"), F.max("seq").alias("high"))).scalar()
-    stretch = or_zero(F.width_bucket("seq", bounds["low"], bounds["high"], HISTORY_PIECES)).alias("stretch")
     entry = F.struct(or_blank("order_no").alias("order_no"), "order_date", "amount")
-    pieces = bought.groupBy("cust_key", stretch).agg(
+    return bought.groupBy("cust_key").agg(
         F.count("*").alias("order_count"),
         F.sum("amount").alias("total_amount"),
         collect_in_order(entry, "seq").alias("orders"),
     )
-    return pieces.groupBy("cust_key").agg(
-        F.sum("order_count").alias("order_count"),
-        F.sum("total_amount").alias("total_amount"),
-        F.flatten(collect_in_order("orders", "stretch")).alias("orders"),
-    )
 
 
 def tier_distribution(customers: DataFrame, amounts: Tiers = AMOUNT_TIERS, counts: Tiers = COUNT_TIERS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetally.functions.ads import shop_roas
-from storetally.functions.dates import SHOP_TIME_ZONE, epoch_to_local_date, is_known_time, is_stale, near_day
+from storetally.functions.dates import SHOP_TIME_ZONE, epoch_to_local_date, is_known_time, is_stale, near_days
 from storetally.functions.numbers import or_zero, truncate, whole_ratio
 from storetally.functions.text import render
 from storetally.operators.ads import account_metrics
@@ -18,17 +18,21 @@ RECENT_DAYS = 7
 MICROSECONDS_PER_HOUR = 3_600_000_000
 
 
-def day_orders(orders: DataFrame, tz: str = SHOP_TIME_ZONE, day: date | None = None) -> DataFrame:
-    """The orders that count toward a day's revenue, for one local day or all.
+def day_orders(orders: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+    """The orders that count toward a day's revenue, each with its local ``report_date``.
 
     A positive amount is enough: unlike customer totals, daily figures ignore the payment time.
     """
     placed, amount = F.col("order_time"), F.col("payment.payment_amount")
-    counted = orders.where((amount > 0) & is_known_time(placed))
-    report_date = epoch_to_local_date(placed, tz)
-    if day is not None:
-        counted = counted.where(near_day(placed, day) & (report_date == day))
-    return counted.select(report_date.alias("report_date"), amount.alias("amount"), "fetched_at")
+    return orders.where((amount > 0) & is_known_time(placed)).select(
+        epoch_to_local_date(placed, tz).alias("report_date"), amount.alias("amount"), "fetched_at"
+    )
+
+
+def day_orders_for(days: DataFrame, orders: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+    """:func:`day_orders` for the span of some report days and a margin, so the scan can skip the other history."""
+    first, last = days.agg(F.min("report_date"), F.max("report_date")).first()
+    return day_orders(orders.where(near_days(F.col("order_time"), first, last) if first else F.lit(False)), tz)
 
 
 def _count_and_sum() -> list[Column]:
@@ -127,6 +131,12 @@ def latest_stats(stats: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
     return stats.orderBy(F.desc("report_date")).limit(days)
 
 
+def recent_stats(runs: DataFrame, orders: DataFrame, days: int = RECENT_DAYS, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+    """The :func:`daily_stats` of the most recent report days, computed from their orders alone."""
+    recent = latest_stats(latest_runs(runs), days)
+    return daily_stats(recent, day_orders_for(recent, orders, tz))
+
+
 def period_coverage(first: Column, last: Column, days: Column) -> Column:
     """Words for the stretch that a number of stored days cover."""
     return F.when(days == 1, render("{last} 하루", last=last)).otherwise(

@@ -160,15 +160,14 @@ def report_documents(
     A day with more than ``entries_per_page`` campaigns or brands continues on linked pages, so nothing
     is left out and no task has to hold an unbounded document.
     """
-    ranked = format_metrics(number_rows(campaigns.select(*CAMPAIGN_COLUMNS), by_spend(), within=["report_date"]))
-    brands = number_rows(lists.join(analyses, SNAPSHOT_KEY, "full"), ["brand"], within=["report_date"])
+    ranked = number_rows(checkpoint(campaigns.select(*CAMPAIGN_COLUMNS)), by_spend(), within=["report_date"])
+    brands = number_rows(checkpoint(lists.join(analyses, SNAPSHOT_KEY, "full")), ["brand"], within=["report_date"])
+    campaign_pages = _paged(format_metrics(ranked), _campaign_row(), "campaigns", entries_per_page)
+    brand_pages = _paged(brands, _brand_block(), "brands", entries_per_page)
     first_pages = stats.join(briefings, "report_date", "left").select(
         "report_date", F.lit(1).alias("page"), _overview().alias("overview")
     )
-    pages = checkpoint(
-        first_pages.join(_paged(ranked, _campaign_row(), "campaigns", entries_per_page), PAGE_KEY, "full")
-        .join(_paged(brands, _brand_block(), "brands", entries_per_page), PAGE_KEY, "full")
-    )
+    pages = checkpoint(first_pages.join(campaign_pages, PAGE_KEY, "full").join(brand_pages, PAGE_KEY, "full"))
     # One row per report day, so safe to broadcast.
     days = pages.groupBy("report_date").agg(F.max("page").alias("pages"), F.count("overview").alias("reported"))
     pages = pages.join(F.broadcast(days.where(F.col("reported") > 0)), "report_date")

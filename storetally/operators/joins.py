@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetally.operators.common import estimated_bytes
 from storetally.storage.scratch import checkpoint, materialize
 
 HOT_KEY_SAMPLE = 0.01
+STREAM_SPLITS = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -42,18 +43,24 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
-        # A stream cannot be sampled ahead; its batch size limits the rows of one key instead.
-        return rows.join(lookup, keys, how)
+        # A stream cannot be sampled ahead, so every key is split alike.
+        return _salted_join(rows, lookup, keys, salt_by, how, F.lit(STREAM_SPLITS))
 
     if frequency:
         counts = lookup.select(*keys, F.col(frequency).alias("count"))
     else:
         counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
     hot = F.broadcast(checkpoint(_hot_keys(counts)))
-    splits = F.coalesce("_splits", F.lit(1))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), splits))
-    copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-    return salted.drop("_splits").join(copies.drop("_splits"), [*keys, "_salt"], how).drop("_salt")
+    rows, lookup = (side.join(hot, keys, "left") for side in (rows, lookup))
+    return _salted_join(rows, lookup, keys, salt_by, how, F.coalesce("_splits", F.lit(1)))
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], salt_by: str, how: str, splits: Column
+) -> DataFrame:
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), splits)).drop("_splits")
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1))).drop("_splits")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(counts: DataFrame) -> DataFrame:

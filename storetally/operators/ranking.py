@@ -35,7 +35,8 @@ def number_rows(rows: DataFrame, order: Order, name: str = "rank", within: Seque
     """Number all rows from 1, or each group of non-null ``within`` keys, however large it is.
 
     The rows are sorted in parallel ranges. A row's number is its place in its range plus the sizes of
-    the ranges before it; the checkpoint makes sure that both come from the same ranges.
+    the ranges before it; the checkpoint makes sure that both come from the same ranges. Choosing
+    the ranges reads the input once more, so checkpoint one that is costly to compute.
     """
     ranges = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
     placed = checkpoint(ranges.withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}))

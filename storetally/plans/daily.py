@@ -59,7 +59,7 @@ def late_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_revenue_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days with revenue among the latest seven report days."""
-    return daily.recent_revenue_days(Shop(spark, data_dir).daily_stats)
+    return daily.recent_revenue_days(Shop(spark, data_dir).recent_stats(daily.RECENT_DAYS))
 
 
 def data_availability(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

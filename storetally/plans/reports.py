@@ -78,7 +78,7 @@ def daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_briefing(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Give the latest day's figures, their age and the latest commentary."""
     shop = Shop(spark, data_dir)
-    return reports.latest_briefing(shop.daily_stats, shop.briefings, as_of)
+    return reports.latest_briefing(shop.recent_stats(1), shop.briefings, as_of)
 
 
 def daily_report_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from storetally.sources.tables import read_oms_orders, read_table
 
 @dataclass(frozen=True)
 class Shop:
-    """The input tables in ``data_dir`` and what derives from them, as DataFrames that read only when used."""
+    """The input tables in ``data_dir`` and what derives from them."""
 
     spark: SparkSession
     data_dir: str
@@ -60,6 +60,10 @@ class Shop:
         """The ad and shop figures of each report day."""
         return daily.daily_stats(self.table("daily_runs"), self.day_orders)
 
+    def recent_stats(self, days: int) -> DataFrame:
+        """The ad and shop figures of the most recent report days."""
+        return daily.recent_stats(self.table("daily_runs"), self.table("shop_orders"), days, self.tz)
+
     @cached_property
     def run_stats(self) -> DataFrame:
         """The figures that each daily run saw when it started."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from storetally.operators.common import spread
 from storetally.sources import layouts, xlsx
+from storetally.storage.exports import CSV_QUOTING
 from storetally.storage.files import Folder
 from storetally.storage.scratch import materialize
 
@@ -72,7 +73,7 @@ def read_csv_exports(spark: SparkSession, paths: Sequence[str], multi_line: bool
     """
     names = [f"cell_{position}" for position in range(layouts.MAX_WIDTH)]
     reader = spark.read.format("csv").schema(", ".join(f"{name} string" for name in names))
-    content, numbers = _read_numbered(spark, reader.options(escape='"', multiLine=multi_line), paths)
+    content, numbers = _read_numbered(spark, reader.options(**CSV_QUOTING, multiLine=multi_line), paths)
     width = F.coalesce(*(F.when(F.isnotnull(names[at]), at + 1) for at in reversed(range(len(names)))), F.lit(0))
     rows = content.select(
         "file_path",

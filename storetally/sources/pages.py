@@ -111,6 +111,12 @@ def page_records(decoded: DataFrame) -> DataFrame:
     return entries.select(*PAGE_KEY, (F.col("pos") + 1).alias("position"), F.col("col").alias("record"))
 
 
+def count_records(decoded: DataFrame) -> int:
+    """The number of :func:`page_records`, found without shuffling the records."""
+    sizes = decoded.where(F.col("records").isNotNull()).select(*PAGE_KEY, "page_id", F.size("records").alias("size"))
+    return latest_per_key(sizes, PAGE_KEY, "page_id").agg(F.sum("size")).first()[0] or 0
+
+
 def quarantined_pages(decoded: DataFrame) -> DataFrame:
     """The error and malformed responses with the reason. Rate limits are routine and not listed."""
     broken = decoded.where(F.col("outcome").isin(ERROR, MALFORMED))

@@ -14,11 +14,12 @@ from storetally.storage.versions import Versions
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# RFC 4180 quoting, with values kept exactly as they are.
+# RFC 4180 quoting. Without the second option the parser drops NUL characters in front of a quote.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 CSV_DIALECT = {
+    **CSV_QUOTING,
     "header": True,
     "encoding": "UTF-8",
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

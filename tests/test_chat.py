@@ -76,12 +76,16 @@ def shop(spark, data_dir):
             *(message(number, text) for number, text in enumerate(texts)), early, late, message(22, "매출", "stranger")
         ],
         allowed_users=[("staff",)],
-        daily_runs=[run(1, "2024-03-01", ad(1000, 2, 1500)), run(2, "2024-02-29", ad(777), started="2024-03-09")],
+        daily_runs=[
+            run(0, "2024-01-15", ad(555)),
+            run(1, "2024-03-01", ad(1000, 2, 1500)),
+            run(2, "2024-02-29", ad(777), started="2024-03-09"),
+        ],
         shop_orders=[order(1, 12_345), order(2, 5, fetched="2024-03-03")],
         ad_campaign_rows=[ad(600, seq=1, run_id=1, campaign_name="봄맞이")],
         stored_sales=[line("1", "tee", 1_200), line("2", "coat", 9_999, "2023-01-01")],
         oms_orders=[oms_order(1, "1", item("cap [AB1]", 3), item("cap [AB2]"))],
-        competitor_listings=[listing(1, "rival", "hat")],
+        competitor_listings=[listing(0, "rival", "hat")],
         model_replies=[reply(1, "2024-03-01", {"overall_assessment": "길다" * 600})],
     )
     return Shop(spark, folder)
@@ -96,7 +100,7 @@ def test_each_intent_gets_its_reply(shop, warehouse):
         4: ("no_data", "2020년"),
         5: ("direct", "1건 (품목 2개)\n1. cap 4개"),
         6: ("direct", "재고"),
-        7: ("needs_model", "1. hat / 1,000원"),
+        7: ("needs_model", "2024-01-15 rival 인기 상품\n1. hat / 1,000원"),
         8: ("direct", "총평: 길다"),
         9: ("needs_model", "광고비 1,000원"),
         10: ("direct", "적어 주세요"),
@@ -108,7 +112,7 @@ def test_each_intent_gets_its_reply(shop, warehouse):
     for number, (outcome, words) in expected.items():
         assert replies[number].outcome == outcome and words in replies[number].reply
     assert len(replies[8].reply) == 950 and replies[8].reply.endswith("...")
-    assert "777" not in replies[2].reply and "일 전" not in replies[0].reply
+    assert "555" in replies[2].reply and "777" not in replies[2].reply and "일 전" not in replies[0].reply
 
 
 def test_open_questions_go_to_the_model_and_fall_back_to_figures(shop, warehouse):

@@ -187,6 +187,7 @@ def test_json_validity_agrees_with_python(check):
     chance = random.Random(0)
     texts = ["{}", " {} ", "{}x", "{}]}", "{},{}", '{},{"_end":0}]}', "[{}]", "null", "", "{'a':1}", '{"n":NaN}']
     texts += ['{"n":1,"n":2}', '{"n":01}', '{"n":1,}', '{"list":7}', '{"n":1e999}', '{"n":' + "9" * 40 + "}", valid]
+    texts += ['{"_end": [], "_rejected": "x"}']
     for _ in range(3_000):
         position = chance.randrange(len(valid))
         texts.append(

@@ -13,7 +13,7 @@ from storetally.operators.joins import join_lookup
 from storetally.operators.ranking import number_rows, top_per_group, top_rows
 from storetally.plans import customers, orders
 from storetally.sources.tables import read_table
-from tests.records import day
+from tests.records import run
 from tests.support import physical_plan, tuples
 
 
@@ -90,7 +90,7 @@ def test_components_of_a_long_chain_a_star_and_a_ring(rows):
     ]
 
 
-def test_scans_read_only_what_they_need(spark, sample_dir, configure):
+def test_scans_read_only_what_they_need(spark, rows, sample_dir, configure):
     configure("spark.sql.maxMetadataStringLength", "2000")
 
     def read_schema(rows) -> str:
@@ -99,7 +99,9 @@ def test_scans_read_only_what_they_need(spark, sample_dir, configure):
     assert "name" not in read_schema(customers.customer_kpis(spark, sample_dir))
     assert "prod_name" not in read_schema(orders.order_status_summary(spark, sample_dir))
 
-    one_day = daily.day_orders(read_table(spark, sample_dir, "shop_orders"), day=day("2024-01-02"))
+    one_day = daily.day_orders_for(
+        rows("daily_runs", run(1, "2024-01-02")), read_table(spark, sample_dir, "shop_orders")
+    )
     assert "GreaterThanOrEqual(order_time,1704067200)" in physical_plan(one_day)
     one_year = products.top_products(read_table(spark, sample_dir, "stored_sales"), year=2024)
     assert "GreaterThanOrEqual(order_date,2024-01-01)" in physical_plan(one_year)

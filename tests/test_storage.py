@@ -1,5 +1,6 @@
 """Tables and exports change all at once or not at all."""
 
+import random
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -118,7 +119,9 @@ AWKWARD_TEXTS = [
     "write, read", [(exports.write_csv, exports.read_csv), (exports.write_json, exports.read_json)]
 )
 def test_exports_keep_text_exactly_and_replace_each_other(spark, rows, tmp_path, write, read):
-    texts = rows("a: string, b: string", *((value, value) for value in AWKWARD_TEXTS))
+    chance, pieces = random.Random(0), [*AWKWARD_TEXTS, *map(chr, (0, 9, 0x1A, 0x85, 0x2028, 0xFEFF))]
+    values = AWKWARD_TEXTS + ["".join(chance.choices(pieces, k=3)) for _ in range(2_000)]
+    texts = rows("a: string, b: string", *((value, value) for value in values))
     write(texts.limit(1), tmp_path)
     write(texts, tmp_path)
     assert tuples(read(spark, tmp_path, texts.schema)) == tuples(texts)

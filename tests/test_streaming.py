@@ -87,7 +87,7 @@ def test_sales(deliver, shop, warehouse):
     assert_same_rows(warehouse["product_sales"].read(), expected)
 
 
-def test_chat_intents_ignore_redeliveries(deliver, shop, warehouse):
+def test_chat_intents_ignore_redeliveries(deliver, shop, warehouse, as_if_large):
     allowed = shop.table("allowed_users")
     deliver("chat_messages", lambda rows: streams.follow_chat_intents(rows, allowed, warehouse), copies=2)
     assert_same_rows(warehouse["chat_intent_counts"].read(), chat.intent_counts(shop.table("chat_messages"), allowed))
