@@ -12,7 +12,7 @@ from storetally.operators import corrections
 from storetally.operators.crawls import crawl_completeness
 from storetally.operators.customer_lists import CustomerSearch, public_columns, sort_customers
 from storetally.operators.customers import customer_kpis, customer_summary, purchases
-from storetally.operators.joins import join_lookup
+from storetally.scaling.joins import join_lookup
 from storetally.sources.feeds import scan_shop_orders
 from storetally.sources.pages import SHOP, count_records, decode_pages, quarantined_pages
 from storetally.storage import exports

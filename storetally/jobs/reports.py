@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from storetally.jobs.daily import upsert_briefing_analyses, upsert_competitor_analyses
 from storetally.operators.commentary import LanguageModel, ask_model, commentary_prompts
 from storetally.operators.documents import report_documents
-from storetally.operators.ranking import number_rows
 from storetally.operators.reports import analysis_context
+from storetally.scaling.ranking import number_rows
 from storetally.shop import Shop
 from storetally.storage import exports
 from storetally.storage.scratch import materialize

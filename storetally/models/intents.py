@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetally.functions.chat import FREE_FORM
-from storetally.operators.joins import join_lookup
+from storetally.scaling.joins import join_lookup
 from storetally.storage.scratch import materialize
 
 GRAM_LENGTHS = (2, 3)

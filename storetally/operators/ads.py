@@ -9,9 +9,9 @@ from storetally.functions.ads import ad_cpa, ad_roas, insight_figures, roas_band
 from storetally.functions.dates import report_week_start
 from storetally.functions.numbers import fixed_decimals, grouped, ungrouped
 from storetally.functions.text import or_blank, render
-from storetally.operators.common import first_per_key, on_day
-from storetally.operators.ranking import number_rows, top_per_group
-from storetally.operators.runs import fetched_by
+from storetally.operators.runs import fetched_by, on_day
+from storetally.scaling.dedupe import first_per_key
+from storetally.scaling.ranking import number_rows, top_per_group
 from storetally.storage.scratch import checkpoint
 
 CAMPAIGN_COLUMNS = [
@@ -99,7 +99,7 @@ def format_metrics(campaigns: DataFrame) -> DataFrame:
 
 def latest_campaigns(campaigns: DataFrame, day: date | None = None) -> DataFrame:
     """The ranked and formatted campaign table of a day, by default the latest that has one."""
-    rows = checkpoint(on_day(campaigns.select(*CAMPAIGN_COLUMNS), "report_date", day))
+    rows = checkpoint(on_day(campaigns.select(*CAMPAIGN_COLUMNS), day))
     return format_metrics(number_rows(rows, by_spend()))
 
 

@@ -9,7 +9,9 @@ from storetally.functions.arrays import let, or_empty
 from storetally.functions.json_text import decode_list, encode_list, is_empty_object, is_object, parse_object
 from storetally.functions.replies import repair_json, unfence
 from storetally.functions.text import or_blank
-from storetally.operators.common import latest_per_key, on_day, spread, with_computed
+from storetally.operators.runs import on_day
+from storetally.scaling.dedupe import latest_per_key
+from storetally.scaling.per_row import spread, with_computed
 
 BRIEFING, COMPETITOR = "briefing", "competitor"
 
@@ -102,7 +104,7 @@ def decode_lists(stored: DataFrame) -> DataFrame:
 
 def latest_analysis(briefings: DataFrame, day: date | None = None) -> DataFrame:
     """The briefing of a day, by default the latest; no row if there is none."""
-    return briefings.orderBy(F.desc("report_date")).limit(1) if day is None else on_day(briefings, "report_date", day)
+    return briefings.orderBy(F.desc("report_date")).limit(1) if day is None else on_day(briefings, day)
 
 
 def analysis_items(briefings: DataFrame, competitors: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ from storetally.functions.numbers import or_zero
 from storetally.functions.text import contains_any, truncate_text
 from storetally.operators.chat import ANSWER, tag_message_periods
 from storetally.operators.daily import SHOP_FIGURES
-from storetally.operators.joins import join_lookup, measured
 from storetally.operators.products import ALL, PERIOD, period_best_sellers
 from storetally.operators.runs import with_current_run
+from storetally.scaling.joins import join_lookup
+from storetally.scaling.sizes import measured
 
 DIRECT, NEEDS_MODEL, NO_DATA = "direct", "needs_model", "no_data"
 PRODUCTS_PER_ANSWER = 10

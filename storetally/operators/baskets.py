@@ -10,8 +10,8 @@ thus one class and costs linear work; the work grows only with the number of way
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storetally.operators.joins import join_lookup
-from storetally.operators.ranking import top_per_group
+from storetally.scaling.joins import join_lookup
+from storetally.scaling.ranking import top_per_group
 from storetally.storage.scratch import materialize
 
 BULK_ABOVE = 256

@@ -7,8 +7,10 @@ from storetally.functions.chat import INTENT_RULES, IntentRules, asked_season, a
 from storetally.functions.dates import SHOP_TIME_ZONE, local_date
 from storetally.functions.json_text import parse_object
 from storetally.functions.text import or_blank, strip
-from storetally.operators.common import drop_copies, with_computed
-from storetally.operators.joins import join_lookup, measured
+from storetally.scaling.dedupe import drop_copies
+from storetally.scaling.joins import join_lookup
+from storetally.scaling.per_row import with_computed
+from storetally.scaling.sizes import measured
 
 SETUP, BLOCKED, EMPTY, ANSWER = "setup", "blocked", "empty", "answer"
 UNKNOWN_USER = "unknown"

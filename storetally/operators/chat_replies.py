@@ -15,14 +15,15 @@ from storetally.functions.numbers import grouped
 from storetally.functions.text import non_blank, render, translate_code, truncate_text
 from storetally.operators import answers
 from storetally.operators.chat import ANSWER, EMPTY
-from storetally.operators.common import latest_per_key
 from storetally.operators.competitors import SNAPSHOT_KEY, best_sellers_text, has_products
 from storetally.operators.daily import RECENT_DAYS, period_coverage
 from storetally.operators.fulfilment import top_backlog_families
-from storetally.operators.joins import join_lookup, measured
 from storetally.operators.products import period_best_sellers
 from storetally.operators.reports import describe, top_campaign_lines
 from storetally.operators.runs import with_current_run
+from storetally.scaling.dedupe import latest_per_key
+from storetally.scaling.joins import join_lookup
+from storetally.scaling.sizes import measured
 
 # The messenger's length limit, and how much of a longer reply is kept before "...".
 REPLY_LENGTH, REPLY_KEPT = 950, 947

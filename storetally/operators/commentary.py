@@ -14,8 +14,8 @@ from storetally.functions.text import render
 from storetally.operators.ads import by_spend
 from storetally.operators.analyses import BRIEFING, COMPETITOR
 from storetally.operators.competitors import competitor_comparison
-from storetally.operators.ranking import top_per_group
 from storetally.operators.reports import analysis_context, describe
+from storetally.scaling.ranking import top_per_group
 
 CAMPAIGNS_PER_PROMPT = 30
 CAMPAIGN_TOTALS = ("spend", "purchases", "purchase_value")

@@ -9,8 +9,8 @@ from storetally.functions.arrays import join_each, or_empty
 from storetally.functions.numbers import grouped, shortest_decimal
 from storetally.functions.products import listed_product
 from storetally.functions.text import non_blank, render
-from storetally.operators.common import latest_per_key, on_day
-from storetally.operators.runs import fetched_by
+from storetally.operators.runs import fetched_by, on_day
+from storetally.scaling.dedupe import latest_per_key
 
 BEST_SELLERS_KEPT = 5
 NEW_PRODUCTS_KEPT = 3
@@ -23,7 +23,7 @@ def competitor_lists(listings: DataFrame, runs: DataFrame) -> DataFrame:
     Either list may be empty. A listing that was delivered twice counts once.
     """
 
-    def top(sort_code: str, length: int) -> Column:
+    def leading(sort_code: str, length: int) -> Column:
         goods = F.first(F.when(F.col("sort_code") == sort_code, F.slice("goods", 1, length)), ignorenulls=True)
         return F.transform(or_empty(goods), lambda item, at: F.struct((at + 1).alias("rank"), *listed_product(item)))
 
@@ -31,8 +31,8 @@ def competitor_lists(listings: DataFrame, runs: DataFrame) -> DataFrame:
         fetched_by(listings, runs, "brand")
         .groupBy(*SNAPSHOT_KEY)
         .agg(
-            top("POPULAR", BEST_SELLERS_KEPT).alias("best_sellers"),
-            top("NEWEST", NEW_PRODUCTS_KEPT).alias("new_products"),
+            leading("POPULAR", BEST_SELLERS_KEPT).alias("best_sellers"),
+            leading("NEWEST", NEW_PRODUCTS_KEPT).alias("new_products"),
         )
     )
 
@@ -56,7 +56,7 @@ def has_products() -> Column:
 def competitor_snapshot(lists: DataFrame, analyses: DataFrame, day: date | None = None) -> DataFrame:
     """Each brand's lists on a day, by default its latest with products, and that day's analysis if any."""
     listed = lists.where(has_products())
-    chosen = latest_per_key(listed, ["brand"], "report_date") if day is None else on_day(listed, "report_date", day)
+    chosen = latest_per_key(listed, ["brand"], "report_date") if day is None else on_day(listed, day)
     return chosen.join(analyses, SNAPSHOT_KEY, "left").select(
         "brand", "report_date", "best_sellers", "new_products", "highlight", "strength", "gap", "immediate_action"
     )

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from storetally.functions.dates import SHOP_TIME_ZONE
 from storetally.functions.text import non_blank, render
-from storetally.operators.common import latest_per_key
 from storetally.operators.customers import customer_summary, order_facts
-from storetally.operators.joins import join_lookup, measured
+from storetally.scaling.dedupe import latest_per_key
+from storetally.scaling.joins import join_lookup
+from storetally.scaling.sizes import measured
 
 
 def order_versions(orders: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetally.functions.numbers import or_zero
-from storetally.operators.joins import join_lookup, measured
+from storetally.scaling.joins import join_lookup
+from storetally.scaling.sizes import measured
 from storetally.sources.pages import ERROR, GOOD, MALFORMED, RATE_LIMITED
 from storetally.storage.scratch import materialize
 

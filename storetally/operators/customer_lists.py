@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetally.functions.customers import format_phone
-from storetally.operators.ranking import number_rows
+from storetally.scaling.ranking import number_rows
 
 # The list's two views and the figure that each sorts by.
 VIEWS = {"amount": "total_amount", "count": "order_count"}

@@ -8,7 +8,7 @@ from storetally.functions.customers import AMOUNT_TIERS, COUNT_TIERS, Tiers, cus
 from storetally.functions.dates import SHOP_TIME_ZONE, epoch_to_local_date
 from storetally.functions.numbers import or_zero, round_exact
 from storetally.functions.text import or_blank, strip
-from storetally.operators.ranking import number_rows
+from storetally.scaling.ranking import number_rows
 
 # Contact columns and the fields of ``orderer`` that they come from.
 CONTACTS = {"name": "name", "phone": "call", "email": "email", "member_code": "member_code"}

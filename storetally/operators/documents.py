@@ -11,11 +11,11 @@ from storetally.functions.numbers import fixed_decimals, grouped, shortest_decim
 from storetally.functions.products import discount_tag
 from storetally.functions.text import escape_html, non_blank, render
 from storetally.operators.ads import CAMPAIGN_COLUMNS, by_spend, format_metrics
-from storetally.operators.common import with_computed
 from storetally.operators.competitors import SNAPSHOT_KEY
 from storetally.operators.daily import order_gap
-from storetally.operators.ranking import number_rows
 from storetally.operators.reports import describe, summary_line
+from storetally.scaling.per_row import with_computed
+from storetally.scaling.ranking import number_rows
 from storetally.storage.scratch import checkpoint
 
 ENTRIES_PER_PAGE = 2_000

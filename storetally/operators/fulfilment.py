@@ -24,7 +24,7 @@ from storetally.functions.orders import (
 )
 from storetally.functions.products import product_family
 from storetally.functions.text import or_blank
-from storetally.operators.ranking import top_rows
+from storetally.scaling.ranking import top_rows
 
 # The order fields that are repeated on each of its lines, under the names that lines use.
 LINE_HEADER = {

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetally.functions.text import ascii_digits
-from storetally.operators.components import connected_components
-from storetally.operators.joins import join_lookup, measured
+from storetally.scaling.components import connected_components
+from storetally.scaling.joins import join_lookup
+from storetally.scaling.sizes import measured
 from storetally.storage.scratch import materialize
 
 IDENTIFIERS = ["phone", "email", "member_code"]

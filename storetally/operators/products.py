@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storetally.functions.dates import within, year_month
 from storetally.functions.products import SEASON_MONTHS, SEASON_NAMES, matches_keyword, product_code, season_of
-from storetally.operators.ranking import number_rows, top_per_group, top_rows
+from storetally.scaling.ranking import number_rows, top_per_group, top_rows
 from storetally.storage.scratch import checkpoint
 
 ALL = "all"

@@ -1,11 +1,18 @@
 """The log of daily runs. A day may be run again, and then its highest ``run_id`` counts."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetally.functions.dates import local_date
-from storetally.operators.common import first_per_key, latest_per_key
-from storetally.operators.joins import join_lookup
+from storetally.scaling.dedupe import first_per_key, latest_per_key
+from storetally.scaling.joins import join_lookup
+
+
+def on_day(rows: DataFrame, day: date | None = None) -> DataFrame:
+    """The rows of the given report day, or of the latest one that has any."""
+    return rows.where(F.col("report_date") == (rows.agg(F.max("report_date")).scalar() if day is None else F.lit(day)))
 
 
 def latest_runs(runs: DataFrame) -> DataFrame:

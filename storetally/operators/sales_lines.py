@@ -7,9 +7,10 @@ from storetally.functions.dates import calendar_parts, leading_date, spreadsheet
 from storetally.functions.numbers import or_zero, whole_part
 from storetally.functions.products import product_code
 from storetally.functions.text import or_blank, strip
-from storetally.operators.common import first_per_key
 from storetally.operators.fulfilment import flatten_order_items
-from storetally.operators.joins import join_lookup, measured
+from storetally.scaling.dedupe import first_per_key
+from storetally.scaling.joins import join_lookup
+from storetally.scaling.sizes import measured
 from storetally.sources import layouts
 
 LINE_COLUMNS = ["order_no", "order_date", "product", "option_name", "qty", "price", "status"]

@@ -1,0 +1,4 @@
+"""Joins, rankings and deduplication that stay exact and parallel when one key holds much of the data.
+
+Nothing here knows about the shop.
+"""

@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storetally.operators.joins import join_lookup
+from storetally.scaling.joins import join_lookup
 from storetally.storage.scratch import materialize
 
 

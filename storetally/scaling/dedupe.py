@@ -1,15 +1,11 @@
-"""Small building blocks that most operators share."""
+"""Keeping one row per key, where a key may have any number of versions or copies."""
 
 from collections.abc import Callable, Iterator, Sequence
-from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The smallest and largest pieces that Spark cuts files into by default, in bytes.
-SMALLEST_SPLIT, LARGEST_SPLIT = 4 * 2**20, 128 * 2**20
-
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, pick: Callable) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in keys))
@@ -43,34 +39,3 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
             yield from distinct.cast(batch.schema).to_batches()
 
     return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
-
-
-def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is evaluated once per row.
-
-    After a plain ``withColumn``, Spark copies the expression into every filter on that column.
-    It does not move filters through ``explode``.
-    """
-    return rows.withColumn(name, F.explode(F.array(costly)))
-
-
-def spread(rows: DataFrame, key: str, from_bytes: int = SMALLEST_SPLIT) -> DataFrame:
-    """Use every core for costly per-row work on an input that is stored in only a few row groups.
-
-    An input below ``from_bytes`` is not worth a shuffle, and a large one has enough pieces already.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not from_bytes < estimated_bytes(rows) < cores * LARGEST_SPLIT:
-        return rows
-    pieces = rows.select(F.spark_partition_id()).distinct().count()
-    return rows if pieces * 2 > cores else rows.repartition(cores, key)
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate: the size on disk for stored rows, and a generous guess after joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def on_day(rows: DataFrame, column: str, day: date | None = None) -> DataFrame:
-    """The rows of the given day, or of the latest day that has any."""
-    return rows.where(F.col(column) == (rows.agg(F.max(column)).scalar() if day is None else F.lit(day)))

@@ -5,26 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storetally.operators.common import estimated_bytes
-from storetally.storage.scratch import checkpoint, materialize
+from storetally.scaling.sizes import fits_broadcast
+from storetally.storage.scratch import checkpoint
 
 HOT_KEY_SAMPLE = 0.01
 STREAM_SPLITS = 16
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """The rows with a size to decide on: written out, unless even the estimate is small.
-
-    The estimate for an aggregate is about the size of its input, however few groups there are.
-    """
-    return rows if fits_broadcast(rows) else materialize(rows)
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -1,0 +1,30 @@
+"""Making costly per-row work, such as parsing JSON, run once and on every core."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.scaling.sizes import estimated_bytes
+
+# The smallest and largest pieces that Spark cuts files into by default, in bytes.
+SMALLEST_SPLIT, LARGEST_SPLIT = 4 * 2**20, 128 * 2**20
+
+
+def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that is evaluated once per row.
+
+    After a plain ``withColumn``, Spark copies the expression into every filter on that column.
+    It does not move filters through ``explode``.
+    """
+    return rows.withColumn(name, F.explode(F.array(costly)))
+
+
+def spread(rows: DataFrame, key: str, from_bytes: int = SMALLEST_SPLIT) -> DataFrame:
+    """Use every core on an input that is stored in only a few row groups.
+
+    An input below ``from_bytes`` is not worth a shuffle, and a large one has enough pieces already.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if not from_bytes < estimated_bytes(rows) < cores * LARGEST_SPLIT:
+        return rows
+    pieces = rows.select(F.spark_partition_id()).distinct().count()
+    return rows if pieces * 2 > cores else rows.repartition(cores, key)

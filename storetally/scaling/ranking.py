@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storetally.operators.joins import measured
+from storetally.scaling.sizes import measured
 from storetally.storage.scratch import checkpoint
 
 Order = Sequence[Column | str]

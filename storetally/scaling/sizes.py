@@ -1,0 +1,26 @@
+"""Checking how large a DataFrame is before anything is broadcast.
+
+PySpark has no public call for a plan's size, so this module asks the JVM for it.
+"""
+
+from pyspark.sql import DataFrame
+
+from storetally.storage.scratch import materialize
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate: the size on disk for stored rows, and a generous guess after joins."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """The rows with a size to decide on: written out, unless even the estimate is small.
+
+    The estimate for an aggregate is about the size of its input, however few groups there are.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)

@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from storetally.operators.common import spread
+from storetally.scaling.per_row import spread
 from storetally.sources import layouts, xlsx
 from storetally.storage.exports import CSV_QUOTING
 from storetally.storage.files import Folder

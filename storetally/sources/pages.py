@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetally.functions.json_text import parse_object
-from storetally.operators.common import latest_per_key, spread, with_computed
+from storetally.scaling.dedupe import latest_per_key
+from storetally.scaling.per_row import spread, with_computed
 from storetally.sources import schemas
 
 GOOD, RATE_LIMITED, ERROR, MALFORMED = "good", "rate_limited", "error", "malformed"

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from storetally.operators import daily, products
-from storetally.operators.common import first_per_key, latest_per_key, with_computed
-from storetally.operators.components import connected_components
-from storetally.operators.joins import join_lookup
-from storetally.operators.ranking import number_rows, top_per_group, top_rows
 from storetally.plans import customers, orders
+from storetally.scaling.components import connected_components
+from storetally.scaling.dedupe import first_per_key, latest_per_key
+from storetally.scaling.joins import join_lookup
+from storetally.scaling.per_row import with_computed
+from storetally.scaling.ranking import number_rows, top_per_group, top_rows
 from storetally.sources.tables import read_table
 from tests.records import run
 from tests.support import physical_plan, tuples
