@@ -54,7 +54,7 @@ def leading_date(text: Column | str) -> Column:
 
 def spreadsheet_date(text: Column) -> Column:
     """Like :func:`leading_date`, but ``yyyy/MM/dd`` and ``yyyy.MM.dd`` count too."""
-    hyphenated = F.translate(F.substring(text, 1, 10), "/.", "--")
+    hyphenated = F.replace(F.substring(text, 1, 10), F.substring(text, 5, 1), F.lit("-"))
     return F.when(text.rlike(r"\A(?!0000)\d{4}([-/.])\d\d\1\d\d"), hyphenated.try_cast("date"))
 
 

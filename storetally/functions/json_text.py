@@ -1,5 +1,8 @@
 """Strict JSON decoding with a declared schema."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,7 +21,8 @@ def parse_object(text: Column, fields: str = "") -> Column:
     ``from_json`` stops after the first value, and reports a wrongly typed field like a syntax error.
     So the text is parsed in front of an end marker, which the parser reaches only if nothing trails
     the object. The rare text that gets flagged is checked again for syntax alone; if that passes,
-    its wrongly typed fields are null and the others stand.
+    its wrongly typed fields are null and the others stand. Cut-off text is not parsed at all, since
+    every failure costs the parser an exception.
     """
     marker = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":'), marker, F.lit("}]}"))
@@ -34,7 +38,8 @@ def parse_object(text: Column, fields: str = "") -> Column:
             well_formed |= parse("")["_rejected"].isNull()
         return F.when((F.size(items) == 2) & (F.get(items, 1)["_end"] == marker) & well_formed, F.get(items, 0))
 
-    return let(parse(fields), accept)
+    may_be_whole = reduce(or_, (text.endswith(last) for last in "} \t\r\n"))
+    return F.when(may_be_whole, let(parse(fields), accept))
 
 
 def is_object(text: Column) -> Column:

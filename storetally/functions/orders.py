@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from storetally.functions.arrays import join_each, or_empty
+from storetally.functions.numbers import or_zero
 from storetally.functions.text import or_blank, strip, translate_code
 
 AWAITING_SHIPMENT = "OSS02"
@@ -59,6 +60,16 @@ def option_string(options: Column, within: str = ":", between: str = ", ") -> Co
     )
 
 
+def item_fields(item: Column, *separators: str) -> list[Column]:
+    """An item's ``product``, ``option_name``, ``qty`` and ``price``; the separators are :func:`option_string`'s."""
+    return [
+        or_blank(item["prod_name"]).alias("product"),
+        option_string(item["option_info"], *separators).alias("option_name"),
+        item_qty(item).alias("qty"),
+        or_zero(item["item_price"]).alias("price"),
+    ]
+
+
 def first_delivery(deliveries: Column) -> dict[str, Column]:
     """The recipient fields of an order's first delivery, all ``''`` if it has none."""
     delivery = F.get(deliveries, 0)

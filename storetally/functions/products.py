@@ -1,6 +1,8 @@
 """Product names, codes and selling seasons."""
 
 import re
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,16 +34,21 @@ def product_family(product: Column | str) -> Column:
 def season_of(day: Column | str) -> Column:
     """The selling season of a date, or null without one."""
     by_month = {month: season for season, months in SEASON_MONTHS.items() for month in months}
-    return F.element_at(F.lit([by_month[month] for month in range(1, 13)]), F.month(day))
+    return F.get(F.lit([by_month[month] for month in range(1, 13)]), F.month(day) - 1)
 
 
 def matches_keyword(product: Column, keyword: str) -> Column:
-    """Whether a keyword occurs in the name, ignoring case; ``%`` and ``_`` are wildcards."""
-    if keyword.lower() == keyword.upper():
-        # Hangul has no case, and a plain LIKE runs on the bytes without decoding them.
-        return product.like("%" + keyword.replace("\\", "\\\\") + "%")
-    wildcards = {"%": ".*", "_": "."}
-    return product.rlike("(?ius)" + "".join(wildcards.get(character, re.escape(character)) for character in keyword))
+    """Whether a keyword occurs in the name, ignoring case; ``%`` and ``_`` are wildcards.
+
+    Hangul has no case, so such pieces are looked for in the bytes, and most names never reach the pattern.
+    """
+    caseless = [piece for piece in re.split("[%_]", keyword) if piece.lower() == piece.upper()]
+    conditions = [product.contains(piece) for piece in caseless]
+    if caseless != [keyword]:
+        wildcards = {"%": ".*", "_": "."}
+        pattern = "".join(wildcards.get(character, re.escape(character)) for character in keyword)
+        conditions.append(product.rlike(f"(?ius){pattern}"))
+    return reduce(and_, conditions)
 
 
 def listed_product(goods: Column) -> list[Column]:

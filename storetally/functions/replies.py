@@ -9,10 +9,10 @@ from storetally.functions.text import or_blank, strip
 FENCE = "```"
 
 
-def unfence(reply: Column | str) -> Column:
+def unfence(reply: Column) -> Column:
     """The content of the reply's first code fence, or the whole reply if it has none; stripped."""
     fenced = F.regexp_replace(F.get(F.split(reply, FENCE, 3), 1), r"\Ajson", "")
-    return strip(F.coalesce(fenced, or_blank(reply)))
+    return strip(F.when(reply.contains(FENCE), fenced).otherwise(or_blank(reply)))
 
 
 def repair_json(text: Column) -> Column:

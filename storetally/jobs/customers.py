@@ -99,9 +99,8 @@ def merge_corrections(orders: DataFrame, warehouse: Warehouse, tz: str = SHOP_TI
     summary, versions = warehouse["customer_summary"], warehouse["order_versions"]
     arrived = corrections.order_versions(orders, tz)
     if not versions.exists():
-        with cached(arrived):
-            summary.replace(corrections.summarize_versions(arrived))
-            versions.replace(arrived)
+        with versions.replacing(arrived) as written:
+            summary.replace(corrections.summarize_versions(written))
         return
 
     stored = versions.read()

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from storetally.operators import fulfilment
@@ -40,23 +40,27 @@ class LineExport:
     rows: DataFrame
 
 
-def _report(folder: str, rows: DataFrame) -> LineExport:
-    orders, lines = fulfilment.backlog_counts(rows).first()
-    log.info("%d lines of %d orders written to %s", lines, orders, folder)
-    return LineExport(folder, orders, lines, rows)
+def _report(folder: str, written: Observation, rows: DataFrame) -> LineExport:
+    """The counts come from the tasks that wrote the files, so the export need not be read again."""
+    export = LineExport(folder, written.get["total_orders"], written.get["total_lines"], rows)
+    log.info("%d lines of %d orders written to %s", export.lines, export.orders, folder)
+    return export
 
 
 def export_order_lines(orders: DataFrame, output: str, first: date, last: date, tab: str | None = None) -> LineExport:
     """Export the lines of the orders placed from one day to another, optionally of one status tab, as JSON."""
     lines = fulfilment.order_lines(orders, [tab] if tab else None, first, last)
     rows = lines.withColumn("order_date", F.col("order_date").cast("date")).select(*EXPORTED_LINE)
-    folder = exports.write_json(rows, output)
-    return _report(folder, exports.read_json(orders.sparkSession, output, rows.schema))
+    written = Observation()
+    folder = exports.write_json(rows.observe(written, *fulfilment.line_counts()), output)
+    return _report(folder, written, exports.read_json(orders.sparkSession, output, rows.schema))
 
 
 def export_picking_list(
     orders: DataFrame, output: str, first: date | None = None, last: date | None = None
 ) -> LineExport:
     """Export the lines awaiting shipment as CSV, with the lines of an order next to each other."""
-    lines = checkpoint(fulfilment.shipping_backlog(orders, first, last))
-    return _report(exports.write_csv(lines.orderBy("order_no", "line_no").drop("line_no"), output), lines)
+    lines = checkpoint(fulfilment.shipping_backlog(orders, first, last).orderBy("order_no", "line_no"))
+    written = Observation()
+    folder = exports.write_csv(lines.observe(written, *fulfilment.line_counts()).drop("line_no"), output)
+    return _report(folder, written, lines)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storetally.operators import sales_lines
 from storetally.sources.exports import NoExports, decode_workbooks
-from storetally.storage.scratch import cached, materialize
+from storetally.storage.scratch import checkpoint, materialize
 from storetally.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def overwrite_product_sales(lines: DataFrame, warehouse: Warehouse) -> None:
 
 def load_exports(rows: DataFrame, warehouse: Warehouse) -> LoadResult:
     """Replace ``product_sales`` with the cleaned lines of spreadsheet exports. Raises ``NoExports`` without any."""
-    return _load(rows, sales_lines.file_layouts(rows), warehouse)
+    return _load(rows, materialize(sales_lines.file_layouts(rows)), warehouse)
 
 
 def load_workbooks(workbooks: DataFrame, warehouse: Warehouse) -> LoadResult:
@@ -49,18 +49,17 @@ def load_workbooks(workbooks: DataFrame, warehouse: Warehouse) -> LoadResult:
     """
     decoded = materialize(decode_workbooks(workbooks))
     rows = decoded.where(F.col("problem").isNull())
-    files = sales_lines.file_layouts(rows)
+    files = materialize(sales_lines.file_layouts(rows))
     outcomes = decoded.select("file_id", "file_name", "problem").distinct()
     warehouse["workbook_report"].replace(outcomes.join(files.drop("header_row"), "file_id", "left"))
     return _load(rows, files, warehouse)
 
 
 def _load(rows: DataFrame, files: DataFrame, warehouse: Warehouse) -> LoadResult:
-    if rows.isEmpty():
+    exports, merged, valid = files.agg(F.count("*"), F.sum("data_rows"), F.sum("valid_rows")).first()
+    if not exports:
         raise NoExports("there is no readable export to load")
-    with cached(sales_lines.typed_export_lines(rows, files)) as lines:
-        overwrite_product_sales(sales_lines.dedup_sales_lines(lines), warehouse)
-        merged, valid = lines.agg(F.count("*"), F.count_if(sales_lines.is_valid_line())).first()
+    overwrite_product_sales(sales_lines.dedup_sales_lines(sales_lines.typed_export_lines(rows, files)), warehouse)
     stored = read_product_sales(warehouse).count()
     result = LoadResult(merged, valid, valid - stored, stored)
     log.info("%s", result)
@@ -69,8 +68,8 @@ def _load(rows: DataFrame, files: DataFrame, warehouse: Warehouse) -> LoadResult
 
 def refresh_sales(extracts: DataFrame, warehouse: Warehouse) -> None:
     """Replace the extracted days in ``product_sales``. Only the folders of those days are rewritten."""
-    table = warehouse["product_sales"]
-    with cached(sales_lines.oms_lines_to_sales(extracts)) as lines:
-        if not table.exists():
-            table.replace(lines.limit(0))
-        table.revise(lines, lambda stored: sales_lines.apply_extracts(stored, lines))
+    table, lines = warehouse["product_sales"], sales_lines.oms_lines_to_sales(extracts)
+    if not table.exists():
+        table.replace(lines.limit(0))
+    days = checkpoint(sales_lines.newest_extracts(lines))
+    table.revise(days, lambda stored: sales_lines.apply_extracts(stored, lines, days))

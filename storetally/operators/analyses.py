@@ -41,7 +41,7 @@ def recover_replies(replies: DataFrame) -> DataFrame:
         return F.when(is_object(document), F.struct(F.lit(status).alias("status"), document.alias("document")))
 
     repaired = F.when(F.col("kind") == BRIEFING, let(repair_json(text), lambda mended: accepted("repaired", mended)))
-    texts = with_computed(spread(replies, "reply_id"), "text", unfence("reply"))
+    texts = with_computed(spread(replies, "reply_id"), "text", unfence(F.col("reply")))
     return with_computed(texts, "found", F.coalesce(accepted("ok", text), repaired)).select(
         "reply_id", "kind", F.coalesce("found.status", F.lit("failed")).alias("status"), "found.document"
     )
@@ -56,7 +56,7 @@ def _entries(items: str, *fields: str) -> Column:
 def briefing_analyses(replies: DataFrame) -> DataFrame:
     """One analysis per day from its latest briefing reply, which gives an empty one if it is unusable."""
     briefings = replies.where(F.col("kind") == BRIEFING).select("report_date", "reply_id", "reply")
-    texts = with_computed(latest_per_key(briefings, ["report_date"], "reply_id"), "text", unfence("reply"))
+    texts = with_computed(latest_per_key(briefings, ["report_date"], "reply_id"), "text", unfence(F.col("reply")))
 
     def parse(text: Column) -> Column:
         return parse_object(text, BRIEFING_FIELDS)
@@ -74,7 +74,7 @@ def briefing_analyses(replies: DataFrame) -> DataFrame:
 
 def competitor_analyses(replies: DataFrame) -> DataFrame:
     """One analysis per day and brand from its latest reply other than ``{}``; an unusable one gives the fallback."""
-    texts = with_computed(replies.where(F.col("kind") == COMPETITOR), "text", unfence("reply"))
+    texts = with_computed(replies.where(F.col("kind") == COMPETITOR), "text", unfence(F.col("reply")))
     texts = texts.where(~is_empty_object(F.col("text"))).select(
         "report_date", or_blank("brand").alias("brand"), "reply_id", "text"
     )

@@ -7,7 +7,7 @@ the first few names of a class can be anyone's best companions on that count alo
 thus one class and costs linear work; the work grows only with the number of ways bulk orders overlap.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetally.scaling.joins import join_lookup
@@ -21,39 +21,47 @@ BULK_ORDER_SPLITS = 64
 def bought_together(sales: DataFrame, limit: int = 5, bulk_above: int = BULK_ABOVE) -> DataFrame:
     """Each product's companions with the most shared orders, and their share of its orders.
 
-    ``bulk_above`` chooses how an order is counted and has no effect on the result.
+    An order with more than ``bulk_above`` lines is counted another way, which has no effect on the result.
     """
-    named = sales.where((F.col("order_no") != "") & (F.col("product") != ""))
-    items = materialize(named.select("order_no", "product").distinct())
-    bulk = materialize(items.groupBy("order_no").count().where(F.col("count") > bulk_above).select("order_no"))
+    lines = sales.where((F.col("order_no") != "") & (F.col("product") != "")).select("order_no", "product")
+    sizes = sales.where(F.col("order_no") != "").groupBy("order_no").count()
+    bulk = materialize(sizes.where(F.col("count") > bulk_above))
 
     if bulk.isEmpty():
-        shared = _shared_orders(items)
-    else:
-        ordinary = _shared_orders(join_lookup(items, bulk, ["order_no"], "product", "left_anti"))
-        bulk_items = join_lookup(items, bulk, ["order_no"], "product", "left_semi")
-        shared = _add_bulk_orders(materialize(ordinary), materialize(bulk_items), limit)
+        return _best_companions(_shared_orders(lines), limit)
+    ordinary = _shared_orders(join_lookup(lines, bulk, ["order_no"], "product", "left_anti"))
+    bulk_items = join_lookup(lines, bulk, ["order_no"], "product", "left_semi").distinct()
+    return _best_companions(_add_bulk_orders(materialize(ordinary), materialize(bulk_items), limit), limit)
 
-    best = top_per_group(shared, ["product"], [F.desc("shared_orders"), "companion"], limit)
-    orders = items.groupBy("product").agg(F.count("*").alias("product_orders"))
-    return best.join(orders, "product").withColumn("share", F.col("shared_orders") / F.col("product_orders"))
 
+def _best_companions(shared: DataFrame, limit: int) -> DataFrame:
+    """Rank pair counts. A product's pair with itself counts all its orders, and is ranked first and then dropped."""
+    is_other = F.col("product") != F.col("companion")
+    best = top_per_group(shared, ["product"], [is_other, F.desc("shared_orders"), "companion"], limit + 1)
+    orders = F.max("shared_orders").over(Window.partitionBy("product"))
+    figures = {"rank": F.col("rank") - 1, "product_orders": orders, "share": F.col("shared_orders") / orders}
+    return best.withColumns(figures).where(is_other)
 
-def _shared_orders(items: DataFrame) -> DataFrame:
+
+def _shared_orders(lines: DataFrame) -> DataFrame:
     """Count each pair once, in name order, and mirror the counts afterwards. Orders must be of bounded size."""
-    baskets = items.groupBy("order_no").agg(F.sort_array(F.collect_list("product")).alias("basket"))
-    members = baskets.where(F.size("basket") > 1).select("basket", F.posexplode("basket").alias("earlier", "product"))
-    pairs = members.select("product", F.explode(F.slice("basket", 1, F.col("earlier"))).alias("companion"))
+    baskets = lines.groupBy("order_no").agg(F.sort_array(F.collect_set("product")).alias("basket"))
+    members = baskets.select("basket", F.posexplode("basket").alias("earlier", "product"))
+    pairs = members.select("product", F.explode(F.slice("basket", 1, F.col("earlier") + 1)).alias("companion"))
     counts = pairs.groupBy("product", "companion").agg(F.count("*").alias("shared_orders"))
+    pair = F.struct("product", "companion")
     mirrored = F.struct(F.col("companion").alias("product"), F.col("product").alias("companion"))
-    return counts.select(F.inline(F.array(F.struct("product", "companion"), mirrored)), "shared_orders")
+    both = F.when(F.col("product") == F.col("companion"), F.array(pair)).otherwise(F.array(pair, mirrored))
+    return counts.select(F.inline(both), "shared_orders")
 
 
 def _classes(bulk_items: DataFrame) -> DataFrame:
-    """Each product's ``class``: a 128-bit digest of its set of bulk orders, built without collecting the set."""
+    """Each product's ``bulk_orders`` and ``class``: a 128-bit digest of those orders, built without collecting them."""
     digest = F.md5("order_no")
     halves = (F.bit_xor(F.conv(F.substring(digest, start, 16), 16, -10).cast("bigint")) for start in (1, 17))
-    return bulk_items.groupBy("product").agg(F.concat_ws(":", F.count("*"), *map(F.hex, halves)).alias("class"))
+    return bulk_items.groupBy("product").agg(
+        F.concat_ws(":", F.count("*"), *map(F.hex, halves)).alias("class"), F.count("*").alias("bulk_orders")
+    )
 
 
 def _class_overlaps(bulk_items: DataFrame, representatives: DataFrame) -> DataFrame:
@@ -93,7 +101,8 @@ def _add_bulk_orders(ordinary: DataFrame, bulk_items: DataFrame, limit: int) ->
     offered = join_lookup(classes, materialize(best_offers), ["class"], "product")
     bulk_only = offered.select("product", F.inline("offers"))
 
-    candidates = known.unionByName(bulk_only.where(F.col("product") != F.col("companion")))
+    itself = classes.select("product", F.col("product").alias("companion"), F.col("bulk_orders").alias("shared_orders"))
+    candidates = known.unionByName(bulk_only).unionByName(itself)
     return candidates.groupBy("product", "companion").agg(F.max("shared_orders").alias("shared_orders"))
 
 

@@ -31,7 +31,8 @@ def extract_messages(messages: DataFrame) -> DataFrame:
     """
 
     def if_text(value: Column) -> Column:
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        # Of all JSON values, only text can be cast to bytes.
+        return value.try_cast("binary").cast("string")
 
     utterance, user = F.col("request.userRequest.utterance"), F.col("request.userRequest.user.id")
     return with_computed(messages, "request", parse_object(F.col("payload"), PAYLOAD_FIELDS)).select(

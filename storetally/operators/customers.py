@@ -8,6 +8,7 @@ from storetally.functions.customers import AMOUNT_TIERS, COUNT_TIERS, Tiers, cus
 from storetally.functions.dates import SHOP_TIME_ZONE, epoch_to_local_date
 from storetally.functions.numbers import or_zero, round_exact
 from storetally.functions.text import or_blank, strip
+from storetally.scaling.per_row import with_computed
 from storetally.scaling.ranking import number_rows
 
 # Contact columns and the fields of ``orderer`` that they come from.
@@ -20,17 +21,22 @@ def is_paid() -> Column:
     return (F.col("payment.payment_time") != 0) & (F.col("payment.payment_amount") > 0)
 
 
+def orderer_key() -> Column:
+    """The key of the customer who placed an order, or null if the order names no contact."""
+    return customer_key(strip("orderer.call"), strip("orderer.email"), strip("orderer.member_code"))
+
+
 def order_facts(orders: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
     """Every order as a flat row with stripped contacts, its ``cust_key`` if it has one, and a ``paid`` flag."""
-    facts = orders.select(
+    return with_computed(orders, "cust_key", orderer_key()).select(
         "seq",
         "order_no",
         *(strip(or_blank(f"orderer.{field}")).alias(name) for name, field in CONTACTS.items()),
         F.col("payment.payment_amount").alias("amount"),
         epoch_to_local_date(F.col("order_time"), tz).alias("order_date"),
         is_paid().alias("paid"),
+        "cust_key",
     )
-    return facts.withColumn("cust_key", customer_key("phone", "email", "member_code"))
 
 
 def purchases(orders: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
@@ -108,9 +114,8 @@ def customer_kpis(customers: DataFrame, top_from: int = AMOUNT_TIERS.limits[-1])
 def payment_coverage(orders: DataFrame) -> DataFrame:
     """One row that compares the three meanings of "paid" and shows the paid orders that reach no customer."""
     amount = F.col("payment.payment_amount")
-    key = customer_key(strip("orderer.call"), strip("orderer.email"), strip("orderer.member_code"))
     paid = is_paid()
-    keyless = paid & key.isNull()
+    keyless = paid & orderer_key().isNull()
     return orders.agg(
         F.count("*").alias("all_orders"),
         F.count_if(F.col("payment.payment_time") > 0).alias("with_payment_time"),

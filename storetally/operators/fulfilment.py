@@ -15,8 +15,8 @@ from storetally.functions.orders import (
     AWAITING_SHIPMENT,
     active_memos,
     first_delivery,
+    item_fields,
     item_qty,
-    option_string,
     order_items,
     payment_method,
     status_label,
@@ -71,20 +71,11 @@ def _items() -> Column:
     return order_items(F.col("order_section_list")).alias("items")
 
 
-def _item_fields(item: Column, *separators: str) -> list[Column]:
-    return [
-        or_blank(item["prod_name"]).alias("product"),
-        option_string(item["option_info"], *separators).alias("option_name"),
-        item_qty(item).alias("qty"),
-        or_zero(item["item_price"]).alias("price"),
-    ]
-
-
 def _to_lines(orders: DataFrame, *fields: Column) -> DataFrame:
     """One numbered row per entry of ``items``, with the given fields of that ``item`` or else the usual ones."""
     header = [name for name in orders.columns if name != "items"]
     entries = orders.select(*header, F.posexplode("items").alias("at", "item"))
-    return entries.select(*header, (F.col("at") + 1).alias("line_no"), *(fields or _item_fields(F.col("item"))))
+    return entries.select(*header, (F.col("at") + 1).alias("line_no"), *(fields or item_fields(F.col("item"))))
 
 
 def _is_waiting() -> Column:
@@ -137,9 +128,14 @@ def waiting_lines(orders: DataFrame) -> DataFrame:
     return _to_lines(waiting, or_blank(item["prod_name"]).alias("product"), item_qty(item).alias("qty"))
 
 
+def line_counts() -> list[Column]:
+    """Aggregates for the distinct orders and the lines among numbered lines. Each order has one first line."""
+    return [F.count_if(F.col("line_no") == 1).alias("total_orders"), F.count("*").alias("total_lines")]
+
+
 def backlog_counts(lines: DataFrame) -> DataFrame:
     """One row with the distinct orders and the lines of a backlog."""
-    return lines.agg(F.count_if(F.col("line_no") == 1).alias("total_orders"), F.count("*").alias("total_lines"))
+    return lines.agg(*line_counts())
 
 
 def backlog_by_family(lines: DataFrame) -> DataFrame:
@@ -187,7 +183,7 @@ def memo_order_details(orders: DataFrame) -> DataFrame:
 
     def item_details(item: Column) -> Column:
         return F.struct(
-            *_item_fields(item, ": ", " / "),
+            *item_fields(item, ": ", " / "),
             or_zero(item["base_item_price"]).alias("base_price"),
             or_blank(item["image_url"]).alias("image_url"),
             or_blank(item["order_section_item_no"]).alias("item_no"),

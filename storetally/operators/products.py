@@ -33,15 +33,13 @@ def _order_count() -> Column:
     return F.count_distinct("order_no").alias("order_count")
 
 
+def _sale_dates() -> list[Column]:
+    return [F.min("order_date").alias("first_sale"), F.max("order_date").alias("last_sale")]
+
+
 def product_totals(sales: DataFrame) -> DataFrame:
     """Units, distinct orders, revenue, and first and last sale for each product name."""
-    return sales.groupBy("product").agg(
-        _total_qty(),
-        _order_count(),
-        _total_revenue(),
-        F.min("order_date").alias("first_sale"),
-        F.max("order_date").alias("last_sale"),
-    )
+    return sales.groupBy("product").agg(_total_qty(), _order_count(), _total_revenue(), *_sale_dates())
 
 
 def filter_year_season(sales: DataFrame, year: int | None = None, season: str | None = None) -> DataFrame:
@@ -53,14 +51,20 @@ def filter_year_season(sales: DataFrame, year: int | None = None, season: str |
 
 
 def top_products(sales: DataFrame, limit: int = 20, year: int | None = None, season: str | None = None) -> DataFrame:
-    """The best sellers of all time, or of one year or season."""
-    return top_rows(product_totals(filter_year_season(sales, year, season)), best_first(), limit)
+    """The best sellers of all time, or of one year or season.
+
+    Counting distinct orders shuffles every line, so the winners are found first and only theirs are counted.
+    """
+    lines = filter_year_season(sales, year, season)
+    winners = lines.groupBy("product").agg(_total_qty()).orderBy(*best_first()).limit(limit).select("product")
+    return top_rows(product_totals(lines.join(F.broadcast(winners), "product")), best_first(), limit)
 
 
 def top_products_per_year(sales: DataFrame, limit: int = 10) -> DataFrame:
     """Each year's best sellers, beside the year's distinct orders over all products."""
     dated = sales.withColumn("year", F.year("order_date")).where(F.isnotnull("year"))
     best = top_per_group(dated.groupBy("year", "product").agg(_total_qty()), ["year"], best_first(), limit)
+    # One row per calendar year, so safe to broadcast.
     years = dated.groupBy("year").agg(_order_count().alias("year_orders"))
     return best.join(F.broadcast(years), "year")
 
@@ -75,13 +79,15 @@ def _periods(day: str) -> Column:
 def period_best_sellers(sales: DataFrame, limit: int) -> DataFrame:
     """The best sellers for every ``year`` and ``season``, where either may be ``all``.
 
-    Lines are summed per product and month first, and only those sums are copied into their periods.
+    Lines are summed per product and season first. That leaves a product four sums a year, which are
+    brought together and added up into their periods without a further shuffle.
     """
-    monthly = sales.groupBy("product", F.trunc("order_date", "month").alias("first_day")).agg(
-        _total_qty(), _total_revenue(), F.min("order_date").alias("first_sale"), F.max("order_date").alias("last_sale")
+    seasons = sales.groupBy("product", F.year("order_date"), season_of("order_date")).agg(
+        _total_qty(), _total_revenue(), *_sale_dates()
     )
     totals = (
-        monthly.select("*", _periods("first_day"))
+        seasons.repartition("product")
+        .select("*", _periods("first_sale"))
         .groupBy(*PERIOD, "product")
         .agg(
             F.sum("total_qty").alias("total_qty"),

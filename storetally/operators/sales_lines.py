@@ -1,19 +1,23 @@
 """Building the product sales table from spreadsheet exports and from order extracts."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetally.functions.dates import calendar_parts, leading_date, spreadsheet_date
 from storetally.functions.numbers import or_zero, whole_part
+from storetally.functions.orders import item_fields
 from storetally.functions.products import product_code
 from storetally.functions.text import or_blank, strip
-from storetally.operators.fulfilment import flatten_order_items
-from storetally.scaling.dedupe import first_per_key
 from storetally.scaling.joins import join_lookup
+from storetally.scaling.per_row import with_computed
 from storetally.scaling.sizes import measured
 from storetally.sources import layouts
+from storetally.storage.scratch import checkpoint
 
 LINE_COLUMNS = ["order_no", "order_date", "product", "option_name", "qty", "price", "status"]
+LINE_KEY = ["order_no", "product", "option_name"]
 SALES_COLUMNS = [
     "order_no",
     "order_date",
@@ -32,27 +36,35 @@ ORIGIN_COLUMNS = ["extract_id", "seq"]
 
 
 def file_layouts(rows: DataFrame) -> DataFrame:
-    """Each export's ``header_row``, its number of ``data_rows`` and the ``layout`` that the header's width implies."""
+    """Each export's ``header_row``, the ``layout`` that its width implies, and its ``data_rows`` and ``valid_rows``.
+
+    The layout is known only once a whole file is seen, so valid rows are counted under both.
+    """
+
+    def valid_rows(positions: Mapping[str, int]) -> Column:
+        day, product = (F.get("cells", positions[name]) for name in ("order_date", "product"))
+        valid = is_valid_line(spreadsheet_date(day), product).cast("int")
+        return F.sum(valid) - F.min_by(valid, "row_no")
+
     is_legacy = F.min_by(F.size("cells"), "row_no") >= layouts.LEGACY_FROM_WIDTH
-    return measured(
-        rows.groupBy("file_id").agg(
-            F.min("row_no").alias("header_row"),
-            (F.count("*") - 1).alias("data_rows"),
-            F.when(is_legacy, "legacy").otherwise("current").alias("layout"),
-        )
+    return rows.groupBy("file_id").agg(
+        F.min("row_no").alias("header_row"),
+        F.when(is_legacy, "legacy").otherwise("current").alias("layout"),
+        (F.count("*") - 1).alias("data_rows"),
+        F.when(is_legacy, valid_rows(layouts.LEGACY)).otherwise(valid_rows(layouts.CURRENT)).alias("valid_rows"),
     )
 
 
 def map_layouts(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The data rows of all exports under common column names, still as text."""
 
-    def pick(positions: dict[str, int]) -> Column:
+    def pick(positions: Mapping[str, int]) -> Column:
         return F.struct(*(F.get("cells", positions[name]).alias(name) for name in LINE_COLUMNS))
 
     both = rows.select(
         "file_id", "row_no", pick(layouts.CURRENT).alias("current"), pick(layouts.LEGACY).alias("legacy")
     )
-    placed = join_lookup(both, files, ["file_id"], "row_no", frequency="data_rows")
+    placed = join_lookup(both, measured(files.drop("valid_rows")), ["file_id"], "row_no", frequency="data_rows")
     data_rows = placed.where(F.col("row_no") != F.col("header_row"))
     line = F.when(F.col("layout") == "legacy", F.col("legacy")).otherwise(F.col("current"))
     return data_rows.withColumn("line", line).select("file_id", "row_no", "line.*")
@@ -60,10 +72,9 @@ def map_layouts(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 def coerce_sales_types(lines: DataFrame) -> DataFrame:
     """Type the cells. An unreadable date becomes null, a quantity 1 and a price 0."""
-    return lines.withColumns(
+    dated = with_computed(lines, "order_date", spreadsheet_date(F.col("order_date")))
+    return with_computed(dated, "product", strip("product")).withColumns(
         {
-            "order_date": spreadsheet_date(F.col("order_date")),
-            "product": strip("product"),
             "option_name": or_blank("option_name"),
             "qty": F.coalesce(whole_part(F.col("qty")), F.lit(1)),
             "price": or_zero(whole_part(F.col("price"))),
@@ -77,15 +88,16 @@ def typed_export_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
     return coerce_sales_types(map_layouts(rows, files))
 
 
-def is_valid_line() -> Column:
-    """Whether a typed line has a date and a product."""
-    return F.col("order_date").isNotNull() & F.col("product").isNotNull()
+def is_valid_line(order_date: Column, product: Column) -> Column:
+    """Whether a line can be stored: it needs a date and a product, though that may be ``''``."""
+    return order_date.isNotNull() & product.isNotNull()
 
 
 def dedup_sales_lines(lines: DataFrame) -> DataFrame:
     """The first valid line for each order, product and option. Exports overlap, and the earlier file wins."""
-    valid = lines.where(is_valid_line())
-    return first_per_key(valid, ["order_no", "product", "option_name"], F.struct("file_id", "row_no"))
+    valid = lines.where(is_valid_line(F.col("order_date"), F.col("product")))
+    first = F.min(F.struct("file_id", "row_no", *lines.drop("file_id", "row_no", *LINE_KEY).columns))
+    return valid.groupBy(*LINE_KEY).agg(first.alias("first")).select(*LINE_KEY, "first.*")
 
 
 def export_sales(rows: DataFrame) -> DataFrame:
@@ -95,25 +107,25 @@ def export_sales(rows: DataFrame) -> DataFrame:
 
 def load_audit(lines: DataFrame, files: DataFrame) -> DataFrame:
     """What became of each file's typed lines, plus a total row with a null ``file_id``."""
-    seen = lines.select("file_id", F.lit(1).alias("seen"), is_valid_line().cast("int").alias("valid"))
-    kept = dedup_sales_lines(lines).select("file_id", F.lit(1).alias("kept"), "order_date")
-    # The row without a file keeps the total present when there are no files.
-    labels = files.select("file_id", (F.col("layout") == "legacy").alias("legacy"))
-    labels = labels.unionByName(files.sparkSession.range(1).select(), allowMissingColumns=True)
-    events = seen.unionByName(kept, allowMissingColumns=True).unionByName(labels, allowMissingColumns=True)
-
-    data_rows, valid_rows, kept_rows = (or_zero(F.sum(name)) for name in ("seen", "valid", "kept"))
-    is_file = F.grouping("file_id") == 0
-    audit = events.rollup("file_id").agg(
-        F.when(is_file & F.max("legacy"), "legacy").when(is_file, "current").alias("layout"),
-        data_rows.alias("data_rows"),
-        (data_rows - valid_rows).alias("invalid_rows"),
-        (valid_rows - kept_rows).alias("duplicate_rows"),
-        kept_rows.alias("kept_rows"),
-        F.min("order_date").alias("first_date"),
-        F.max("order_date").alias("last_date"),
+    kept = dedup_sales_lines(lines.select("file_id", "row_no", *LINE_KEY, "order_date"))
+    per_file = kept.groupBy("file_id").agg(
+        F.count("*").alias("kept"), F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date")
     )
-    return audit.where(F.col("file_id").isNull() == F.col("layout").isNull())
+    data_rows, valid_rows, kept_rows = F.col("data_rows"), F.col("valid_rows"), or_zero("kept")
+    counts = {
+        "data_rows": data_rows,
+        "invalid_rows": data_rows - valid_rows,
+        "duplicate_rows": valid_rows - kept_rows,
+        "kept_rows": kept_rows,
+    }
+    audit = files.join(per_file, "file_id", "left").withColumns(counts)
+    audit = checkpoint(audit.select("file_id", "layout", *counts, "first_date", "last_date"))
+    total = audit.agg(
+        *(or_zero(F.sum(name)).alias(name) for name in counts),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
+    return audit.unionByName(total, allowMissingColumns=True)
 
 
 def as_product_sales(lines: DataFrame) -> DataFrame:
@@ -125,21 +137,26 @@ def as_product_sales(lines: DataFrame) -> DataFrame:
 
 def oms_lines_to_sales(orders: DataFrame) -> DataFrame:
     """Every item of extracted orders as a row of the stored table. An impossible date becomes null."""
-    lines = flatten_order_items(orders, keep=ORIGIN_COLUMNS)
-    return as_product_sales(lines.withColumn("order_date", leading_date("order_date")))
+    dated = orders.withColumns({"order_date": leading_date("order_date"), "status": or_blank("section_status_cd")})
+    sections = dated.withColumn("items", F.explode("order_section_list.order_section_item_list"))
+    return as_product_sales(sections.withColumn("item", F.explode("items")).select("*", *item_fields(F.col("item"))))
+
+
+def newest_extracts(lines: DataFrame) -> DataFrame:
+    """The highest ``extract_id`` of each ``order_date``, undated lines counting as one more day."""
+    return lines.where(F.isnotnull("extract_id")).groupBy("order_date").agg(F.max("extract_id").alias("extract_id"))
 
 
-def apply_extracts(stored: DataFrame, extracted: DataFrame) -> DataFrame:
+def apply_extracts(stored: DataFrame, extracted: DataFrame, extracted_days: DataFrame | None = None) -> DataFrame:
     """Merge extracted lines into stored ones: each day keeps the lines of its newest extract.
 
     Lines without a status or a date are never replaced. An order row that is already stored is
     skipped, and an older extract loses to a newer stored one, so extracts may come in any order,
-    in pieces, or twice.
+    in pieces, or twice. A caller that has the :func:`newest_extracts` already may pass them.
     """
-    fresh = extracted.join(stored, "seq", "left_anti")
-    days = stored.select("order_date", "extract_id").union(extracted.select("order_date", "extract_id"))
-    days = days.where(F.isnotnull("extract_id"))
-    # One row per calendar day, so safe to broadcast.
-    newest = F.broadcast(days.groupBy("order_date").agg(F.max("extract_id").alias("newest")))
+    days = newest_extracts(extracted) if extracted_days is None else extracted_days
+    newest = newest_extracts(stored.select(*days.columns).union(days)).withColumnRenamed("extract_id", "newest")
+    lines = stored.unionByName(extracted.join(stored, "seq", "left_anti"))
     survives = F.col("extract_id").eqNullSafe(F.col("newest")) | F.col("newest").isNull() | (or_blank("status") == "")
-    return stored.unionByName(fresh).join(newest, "order_date", "left").where(survives).select(*stored.columns)
+    # One row per calendar day, so safe to broadcast.
+    return lines.join(F.broadcast(newest), "order_date", "left").where(survives).select(*stored.columns)

@@ -12,6 +12,7 @@ from storetally.operators import products, sales_lines, sketches
 from storetally.operators.baskets import bought_together
 from storetally.shop import Shop
 from storetally.sources.tables import read_oms_orders, read_table
+from storetally.storage.scratch import materialize
 from storetally.storage.warehouse import Warehouse
 
 WATCHED_KEYWORDS = ("", "denim", "티셔츠", "린넨%셔츠")
@@ -34,7 +35,7 @@ def sales_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every exported row as invalid, duplicate or kept, per file and overall."""
     rows = read_table(spark, data_dir, "export_rows")
-    files = sales_lines.file_layouts(rows)
+    files = materialize(sales_lines.file_layouts(rows))
     return sales_lines.load_audit(sales_lines.typed_export_lines(rows, files), files)
 
 

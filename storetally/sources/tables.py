@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from storetally.sources.schemas import LINE_FIELDS, oms_schema, table_schema
 from storetally.storage.files import Folder
@@ -30,7 +31,12 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files that arrive in a folder, or below it, as rows of the named table."""
-    reader = spark.readStream.schema(table_schema(name)).option("recursiveFileLookup", True)
+    return stream_files(spark, folder, table_schema(name), files_per_batch)
+
+
+def stream_files(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Like :func:`stream_table` with any declared schema, such as one with fewer nested fields."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -1,6 +1,7 @@
 """Parquet tables that can be replaced, upserted by key or refreshed by day, all or nothing."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import reduce
 
@@ -27,12 +28,19 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The current rows. The result stays valid while later writes go on."""
         version = self.versions.require_current()
-        return self._scan(version, version.folders)
+        return self._scan(version.folders, _schema(version))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         self._publish(self.versions.current(), self._write(rows), rows.schema)
 
+    @contextmanager
+    def replacing(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Write the rows and give them as read back. They become the table only if the block succeeds."""
+        previous, folders = self.versions.current(), self._write(rows)
+        yield self._scan(folders, rows.schema)
+        self._publish(previous, folders, rows.schema)
+
     def _write(self, rows: DataFrame) -> list[str]:
         folder = self.versions.new_folder()
         rows.write.parquet(self.versions.path(folder))
@@ -41,8 +49,8 @@ class StoredTable:
     def _publish(self, after: Version, folders: list[str], schema: StructType) -> None:
         self.versions.publish(after, folders, schema=schema.jsonValue())
 
-    def _scan(self, version: Version, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
-        return self.spark.read.schema(schema or _schema(version)).parquet(*map(self.versions.path, folders))
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(self.versions.path, folders))
 
 
 class KeyedTable(StoredTable):
@@ -60,13 +68,13 @@ class KeyedTable(StoredTable):
     def read(self) -> DataFrame:
         version = self.versions.require_current()
         base, *pending = version.folders
-        rows = self._scan(version, [base])
+        rows = self._scan([base], _schema(version))
         if not pending:
             return rows
         flagged = _schema(version).add("_deleted", "boolean")
         changes = reduce(
             DataFrame.union,
-            (self._scan(version, [name], flagged).withColumn("_order", F.lit(at)) for at, name in enumerate(pending)),
+            (self._scan([name], flagged).withColumn("_order", F.lit(at)) for at, name in enumerate(pending)),
         )
         untouched = rows.join(changes.select(*self.keys), self.keys, "left_anti")
         if len(pending) > 1:
@@ -116,7 +124,7 @@ class DatedTable(StoredTable):
         version = self.versions.require_current()
         low, high = (day.isoformat()[: self._period_length] for day in (first, last))
         folders = [folder for folder in version.folders if low <= _period_of(folder) <= high]
-        return self._scan(version, folders).where(within(F.col(self.date_column), first, last))
+        return self._scan(folders, _schema(version)).where(within(F.col(self.date_column), first, last))
 
     def replace_days(self, rows: DataFrame, days: DataFrame) -> None:
         """Make ``rows`` the content of the given days. A day without rows is cleared."""
@@ -135,7 +143,7 @@ class DatedTable(StoredTable):
         if not touched:
             return
         schema = _schema(version)
-        stored = self._scan(version, _in_periods(version.folders, touched))
+        stored = self._scan(_in_periods(version.folders, touched), schema)
         written = self._write(_conform(change(stored), schema))
         if written != _in_periods(written, touched):
             raise ValueError("the revised rows lie outside the periods of the given days")

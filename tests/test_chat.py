@@ -19,6 +19,8 @@ def test_odd_payloads_get_defaults(rows):
         '{"userRequest": {"utterance": " \\uc548\\n", "user": {"id": " u "}}}': ("안", " u "),
         '{"userRequest": {"utterance": 2024, "user": {"id": "u"}}}': ("", "u"),
         '{"userRequest": {"user": "u", "utterance": "2024"}}': ("2024", "unknown"),
+        '{"userRequest": {"utterance": true, "user": {"id": 1.5}}}': ("", "unknown"),
+        '{"userRequest": {"utterance": {"a": "b"}, "user": {"id": null}}}': ("", "unknown"),
         '{"userRequest": {"utterance": ["hi"], "user": {"id": 7}}}': ("", "unknown"),
         '{"userRequest": {"utterance": "hi", "user": {"id": "u"}}} trailing': ("", "unknown"),
         '{"userRequest": {"utterance": "hi", "user": {"id": "u"}}': ("", "unknown"),

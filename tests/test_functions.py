@@ -109,6 +109,10 @@ def test_product_family(check):
     check(products.product_family, "string", cases)
 
 
+def test_an_undated_line_has_no_season(check):
+    check(products.season_of, "date", {day("2024-01-31"): "winter", day("2024-11-30"): "fall", None: None})
+
+
 @pytest.mark.parametrize(
     "keyword, cases",
     [
@@ -116,6 +120,8 @@ def test_product_family(check):
         ("린넨%셔츠", {"린넨\n롱 셔츠": True, "셔츠 린넨": False}),
         ("a_c (1)", {"A🔥C (1)": True, "ac (1)": False, "abc 1": False}),
         ("가\\", {"가\\나": True, "가나": False}),
+        ("린넨%tee", {"린넨 TEE": True, "면 TEE": False}),
+        ("_", {"": False, "가": True}),
         ("", {"": True, "x": True}),
     ],
 )

@@ -232,3 +232,9 @@ def test_refreshing_in_any_order_equals_applying_extracts_one_by_one(rows, wareh
     for batch in (extracted[:15], extracted[15:], extracted[10:30], []):
         sales.refresh_sales(rows("oms_orders", *batch), warehouse)
     assert tuples(sales.read_product_sales(warehouse), "order_no", "order_date", "status") == sorted(expected)
+
+
+def test_a_first_row_that_looks_like_data_is_still_the_header(rows, warehouse):
+    data = cells(layouts.CURRENT, order_no="1", order_date="2024-03-01", product="tee")
+    loaded = sales.load_exports(rows("export_rows", (1, 1, "f", data), (1, 2, "f", data)), warehouse)
+    assert loaded == sales.LoadResult(merged=1, valid=1, duplicates=0, stored=1)

@@ -32,6 +32,15 @@ def test_a_failed_write_leaves_the_table_readable(spark, rows, tmp_path):
     assert tuples(table.read()) == [("a", 1)]
 
 
+def test_written_rows_become_the_table_only_if_their_block_succeeds(spark, rows, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    with table.replacing(rows(PAIRS, ("a", 1))) as written:
+        assert tuples(written) == [("a", 1)] and not table.exists()
+    with pytest.raises(InterruptedError), table.replacing(rows(PAIRS, ("b", 2))):
+        raise InterruptedError
+    assert tuples(table.read()) == [("a", 1)]
+
+
 def test_a_reader_keeps_its_version(spark, rows, tmp_path):
     table = StoredTable(spark, tmp_path)
     table.replace(rows(PAIRS, ("a", 1)))
