@@ -1,0 +1,47 @@
+"""The command line: one subcommand per job. Each prints its result as one line of JSON."""
+
+import json
+import logging
+import sys
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
+from storetally.cli import chat, customers, daily, orders, sales, tables
+from storetally.cli.command import Command, UsageError
+from storetally.jobs.morning import NoRun
+from storetally.session import build_session
+from storetally.sources.exports import NoExports
+from storetally.storage.run_log import AlreadyRunning
+
+COMMANDS = [
+    member
+    for module in (customers, sales, orders, daily, chat, tables)
+    for member in vars(module).values()
+    if isinstance(member, Command)
+]
+
+# Failures that the message alone explains; any other ends with its traceback.
+EXPECTED_FAILURES = (AlreadyRunning, FileNotFoundError, NoExports, NoRun, UsageError)
+
+
+def build_parser() -> ArgumentParser:
+    """The parser for all subcommands."""
+    parser = ArgumentParser(prog="storetally", description="Back-office analytics for an online shop.")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command in COMMANDS:
+        command.configure(subparsers.add_parser(command.name, help=command.summary, description=command.summary))
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one subcommand and return the exit status."""
+    args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("storetally").setLevel(logging.INFO)
+    try:
+        result = args.handler(build_session(), args)
+    except EXPECTED_FAILURES as error:
+        print(f"storetally: {error}", file=sys.stderr)
+        return 1
+    print(json.dumps(result, ensure_ascii=False))
+    return 0

@@ -1,0 +1,32 @@
+"""Subcommands that route and answer chat questions."""
+
+from argparse import Namespace
+
+from pyspark.sql import SparkSession
+
+from storetally.cli.command import command, now, warehouse_of
+from storetally.jobs import chat as jobs
+from storetally.shop import Shop
+
+
+@command("--input", "--warehouse", optional=["--rules"])
+def route_chat(spark: SparkSession, args: Namespace) -> dict:
+    """Store each chat request's route and intent, and log the blocked senders."""
+    shop = Shop(spark, args.input, intent_rules=args.rules)
+    return {"messages": jobs.route_chat(shop, warehouse_of(spark, args)).count()}
+
+
+@command("--input", "--warehouse", optional=["--rules", "--model", "--tz"])
+def answer_chat(spark: SparkSession, args: Namespace) -> dict:
+    """Store the reply to every logged question of an allowed user."""
+    shop = Shop(spark, args.input, args.tz, args.rules)
+    return {"replies": jobs.answer_chat(shop, warehouse_of(spark, args), args.model).count()}
+
+
+@command("--input", "--questions", optional=["--rules", "--model", "--tz"])
+def ask(spark: SparkSession, args: Namespace) -> dict:
+    """Give the intent and the reply that each of these questions would get now."""
+    replies = jobs.answer_questions(Shop(spark, args.input, args.tz, args.rules), args.questions, now(args), args.model)
+    # One row per question on the command line.
+    rows = sorted(replies.select("message_id", "utterance", "intent", "outcome", "reply").collect())
+    return {"answers": [row.asDict() for row in rows]}

@@ -1,0 +1,86 @@
+"""Declaring a subcommand, and what most of them do with their arguments."""
+
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from storetally.cli.options import OPTIONS
+from storetally.functions.dates import time_zone
+from storetally.sources.pages import read_landed_pages
+from storetally.sources.tables import read_table
+from storetally.storage.exports import write_json
+from storetally.storage.warehouse import Warehouse
+
+Handler = Callable[[SparkSession, Namespace], dict]
+
+ROWS_SHOWN = 50
+
+
+class UsageError(ValueError):
+    """The options are valid one by one but do not fit together."""
+
+
+@dataclass(frozen=True)
+class Command:
+    """A subcommand and its options. Exactly one of ``one_of`` must be given, if it lists any."""
+
+    handler: Handler
+    required: Sequence[str]
+    one_of: Sequence[str]
+    optional: Sequence[str]
+
+    @property
+    def name(self) -> str:
+        """The handler's name, with hyphens."""
+        return self.handler.__name__.replace("_", "-")
+
+    @property
+    def summary(self) -> str:
+        """The handler's docstring."""
+        return self.handler.__doc__
+
+    def configure(self, parser: ArgumentParser) -> None:
+        """Add the options to the subcommand's parser."""
+        parser.set_defaults(handler=self.handler)
+        if self.one_of:
+            choice = parser.add_mutually_exclusive_group(required=True)
+            for flag in self.one_of:
+                choice.add_argument(flag, **OPTIONS[flag])
+        for flag in (*self.required, *self.optional):
+            parser.add_argument(flag, required=flag in self.required, **OPTIONS[flag])
+
+
+def command(*required: str, one_of: Sequence[str] = (), optional: Sequence[str] = ()) -> Callable[[Handler], Command]:
+    """Turn a function of the session and the parsed options into a subcommand."""
+    return lambda handler: Command(handler, required, one_of, optional)
+
+
+def warehouse_of(spark: SparkSession, args: Namespace) -> Warehouse:
+    """The warehouse named by ``--warehouse``, with ``--grain`` where the command takes it."""
+    return Warehouse(spark, args.warehouse, getattr(args, "grain", OPTIONS["--grain"]["default"]))
+
+
+def responses_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The API responses in ``--landing``, or else in the ``api_pages`` table of ``--input``."""
+    return read_landed_pages(spark, args.landing) if args.landing else read_table(spark, args.input, "api_pages")
+
+
+def now(args: Namespace) -> datetime:
+    """The present moment on the clock of ``--tz``."""
+    return datetime.now(time_zone(args.tz))
+
+
+def yesterday(args: Namespace) -> date:
+    """The latest complete day on the clock of ``--tz``."""
+    return now(args).date() - timedelta(days=1)
+
+
+def export_or_show(rows: DataFrame, args: Namespace) -> dict:
+    """Export all rows as JSON lines if there is an ``--output``, and otherwise print the first ones."""
+    if args.output:
+        return {"folder": write_json(rows, args.output)}
+    rows.show(ROWS_SHOWN, truncate=60)
+    return {"columns": rows.columns}

@@ -1,0 +1,69 @@
+"""Subcommands that keep, list and export customers."""
+
+from argparse import Namespace
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
+
+from storetally.cli.command import command, export_or_show, now, responses_of, warehouse_of
+from storetally.jobs import customers as jobs
+from storetally.operators.customer_lists import VIEWS, CustomerSearch, public_columns, sort_customers
+from storetally.sources.tables import read_table
+from storetally.storage.exports import current_export
+
+SEARCH_OPTIONS = ("--view", "--tier", "--search")
+
+
+def _stored_customers(spark: SparkSession, args: Namespace) -> DataFrame:
+    return warehouse_of(spark, args)["customer_summary"].read()
+
+
+@command("--input", "--warehouse", optional=["--tz"])
+def rebuild_customers(spark: SparkSession, args: Namespace) -> dict:
+    """Rebuild the customer table from all storefront orders."""
+    orders = read_table(spark, args.input, "shop_orders")
+    return {"customers": jobs.rebuild_customers(orders, warehouse_of(spark, args), args.tz)}
+
+
+@command("--warehouse", one_of=["--input", "--landing"], optional=["--tz", "--lease-hours"])
+def update_customers(spark: SparkSession, args: Namespace) -> dict:
+    """Rebuild the customer table from the storefront crawls that are complete."""
+    responses, warehouse = responses_of(spark, args), warehouse_of(spark, args)
+    return asdict(jobs.update_customers(responses, warehouse, args.tz, args.lease_hours))
+
+
+@command("--input", "--warehouse", optional=["--tz"])
+def merge_corrections(spark: SparkSession, args: Namespace) -> dict:
+    """Merge new and edited storefront orders into the customer table."""
+    jobs.merge_corrections(read_table(spark, args.input, "shop_orders"), warehouse_of(spark, args), args.tz)
+    return {"customers": _stored_customers(spark, args).count()}
+
+
+@command("--warehouse", optional=[*SEARCH_OPTIONS, "--sort-by", "--ascending", "--output"])
+def list_customers(spark: SparkSession, args: Namespace) -> dict:
+    """Show or export the stored customers that a search finds, in any order."""
+    found = _stored_customers(spark, args).where(CustomerSearch(args.view, args.tier, args.search).matches())
+    listed = sort_customers(found, args.sort_by or VIEWS[args.view], descending=not args.ascending)
+    return export_or_show(public_columns(listed), args)
+
+
+@command("--warehouse", "--output")
+def write_dashboard(spark: SparkSession, args: Namespace) -> dict:
+    """Write the stored customers' headline figures and tier lists as HTML."""
+    documents = jobs.write_dashboard(_stored_customers(spark, args), args.output)
+    return {"folder": current_export(spark, args.output), "documents": documents.count()}
+
+
+@command("--warehouse", "--output", optional=SEARCH_OPTIONS)
+def export_customers_csv(spark: SparkSession, args: Namespace) -> dict:
+    """Export the stored customers that a search finds as CSV."""
+    search = CustomerSearch(args.view, args.tier, args.search)
+    exported = jobs.export_customers_csv(_stored_customers(spark, args), args.output, search)
+    return {"folder": current_export(spark, args.output), "customers": exported.count()}
+
+
+@command("--output", one_of=["--input", "--landing"], optional=["--run-time", "--tz"])
+def export_customers_json(spark: SparkSession, args: Namespace) -> dict:
+    """Export the customers in the storefront's responses as JSON lines."""
+    exported = jobs.export_customers_json(responses_of(spark, args), args.output, args.run_time or now(args), args.tz)
+    return {"folder": current_export(spark, args.output), "customers": exported.count()}

@@ -1,0 +1,61 @@
+"""Subcommands for the daily figures and what is written about them."""
+
+from argparse import Namespace
+from dataclasses import asdict
+
+from pyspark.sql import SparkSession
+
+from storetally.cli.command import command, warehouse_of, yesterday
+from storetally.jobs import daily, morning, reports
+from storetally.shop import Shop
+from storetally.sources.tables import read_table
+from storetally.storage.exports import current_export
+
+
+def _tables(spark: SparkSession, args: Namespace) -> reports.DailyTables:
+    if args.input:
+        return reports.DailyTables.computed(Shop(spark, args.input, args.tz), args.day)
+    return reports.DailyTables.stored(warehouse_of(spark, args), args.day)
+
+
+@command("--input", "--warehouse", "--output", optional=["--day", "--model", "--tz", "--grain"])
+def run_morning(spark: SparkSession, args: Namespace) -> dict:
+    """Store one day, by default yesterday, refresh its sales lines, and write its commentary, report and digest."""
+    day = args.day or yesterday(args)
+    return asdict(morning.run_morning(args.input, warehouse_of(spark, args), args.output, day, args.model, args.tz))
+
+
+@command("--input", "--warehouse", optional=["--day", "--tz", "--grain"])
+def run_daily(spark: SparkSession, args: Namespace) -> dict:
+    """Store the stats, campaigns, competitor lists and analyses of one report day or all."""
+    sources = daily.DailySources.read(spark, args.input)
+    written = daily.run_daily(sources, warehouse_of(spark, args), args.day, args.tz)
+    return {"written": written, "missing": sources.missing()}
+
+
+@command("--input", "--warehouse", optional=["--tz"])
+def backfill_days(spark: SparkSession, args: Namespace) -> dict:
+    """Fill in the shop figures of the days that the daily job missed."""
+    orders = read_table(spark, args.input, "shop_orders")
+    return {"added": daily.backfill_daily_stats(orders, warehouse_of(spark, args), args.tz)}
+
+
+@command("--warehouse", "--model", optional=["--input", "--day", "--tz"])
+def write_commentary(spark: SparkSession, args: Namespace) -> dict:
+    """Have a language model comment on the stored days, or those of --input, that have no reply yet."""
+    prompts = reports.daily_prompts(_tables(spark, args))
+    return asdict(reports.write_commentary(prompts, args.model, warehouse_of(spark, args)))
+
+
+@command("--output", one_of=["--input", "--warehouse"], optional=["--day", "--tz"])
+def write_reports(spark: SparkSession, args: Namespace) -> dict:
+    """Write the HTML report of one day or all."""
+    documents = reports.write_reports(_tables(spark, args), args.output)
+    return {"folder": current_export(spark, args.output), "documents": documents.count()}
+
+
+@command("--output", one_of=["--input", "--warehouse"], optional=["--day", "--tz"])
+def export_digests(spark: SparkSession, args: Namespace) -> dict:
+    """Export the messenger digest of one day or all as JSON lines."""
+    digests = reports.export_digests(_tables(spark, args), args.output)
+    return {"folder": current_export(spark, args.output), "digests": digests.count()}

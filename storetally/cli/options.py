@@ -1,0 +1,90 @@
+"""Every option of the command line. An option means the same in each subcommand that takes it."""
+
+import json
+import pkgutil
+from contextlib import suppress
+from datetime import date, datetime, timedelta
+from pathlib import Path
+
+from storetally.functions.chat import INTENT_RULES
+from storetally.functions.dates import SHOP_TIME_ZONE
+from storetally.functions.orders import STATUS_TABS
+from storetally.functions.products import SEASON_NAMES
+from storetally.jobs.ingest import INGESTS
+from storetally.operators.commentary import LanguageModel
+from storetally.operators.customer_lists import SORTABLE, VIEWS
+from storetally.plans import named_queries
+from storetally.storage.run_log import DEFAULT_LEASE
+from storetally.streaming.tables import STREAM_INPUTS
+
+
+def json_file(path: str) -> dict:
+    """The content of a local JSON file."""
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
+def language_model(name: str) -> LanguageModel:
+    """The model behind a ``module:function`` name."""
+    return LanguageModel(pkgutil.resolve_name(name))
+
+
+def hours(text: str) -> timedelta:
+    """A duration given in hours."""
+    return timedelta(hours=float(text))
+
+
+def setting(text: str) -> tuple[str, object]:
+    """A ``name=value`` pair whose value is JSON, an ISO date or time, or else plain text."""
+    name, value = text.split("=", 1)
+    for parse in (json.loads, date.fromisoformat, datetime.fromisoformat):
+        with suppress(ValueError):
+            return name, parse(value)
+    return name, value
+
+
+OPTIONS = {
+    # Where data comes from and goes.
+    "--input": {"help": "folder with the input tables, as <name>.parquet"},
+    "--landing": {"help": "folder in which the input files arrive"},
+    "--warehouse": {"help": "folder with the stored tables"},
+    "--output": {"help": "folder for the export"},
+    "--grain": {"choices": ("month", "day"), "default": "month", "help": "what one folder of a new dated table holds"},
+    "--feed": {"choices": list(INGESTS), "help": "the API that sent the responses"},
+    # Dates and times.
+    "--tz": {"default": SHOP_TIME_ZONE, "help": "the shop's time zone, as an offset or region (default: %(default)s)"},
+    "--day": {"type": date.fromisoformat, "help": "one report day"},
+    "--from": {"dest": "first", "type": date.fromisoformat, "help": "first order date"},
+    "--to": {"dest": "last", "type": date.fromisoformat, "help": "last order date"},
+    "--run-time": {"type": datetime.fromisoformat, "help": "the time stamped on the export (default: now)"},
+    "--lease-hours": {"type": hours, "default": DEFAULT_LEASE, "help": "when an unfinished update counts as dead"},
+    # The customer list.
+    "--view": {"choices": list(VIEWS), "default": "amount", "help": "tiers by spend or by order count"},
+    "--tier": {"help": "one tier of the view (default: all)"},
+    "--search": {"default": "", "help": "a piece of a name, email or phone"},
+    "--sort-by": {"choices": SORTABLE, "help": "the column to sort by (default: the view's figure)"},
+    "--ascending": {"action": "store_true", "help": "lowest first"},
+    # Product sales.
+    "--csv": {"nargs": "+", "help": "CSV files or folders, in load order"},
+    "--xlsx": {"nargs": "+", "help": ".xlsx files or folders, in load order"},
+    "--single-line": {"action": "store_true", "help": "no CSV cell holds a line break, so large files can be split"},
+    "--year": {"type": int, "help": "one calendar year (default: all)"},
+    "--season": {"choices": [*SEASON_NAMES, *SEASON_NAMES.values()], "help": "one season (default: all)"},
+    "--limit": {"type": int, "default": 20, "help": "length of the ranking (default: %(default)s)"},
+    "--keywords": {"nargs": "+", "default": [""], "help": "pieces of product names (default: the whole range)"},
+    # The order desk.
+    "--tab": {"choices": STATUS_TABS, "help": "one status tab (default: all orders)"},
+    "--max-pages": {"type": int, "help": "with --landing, only each crawl's first pages, which hold the newest orders"},
+    # Chat and commentary.
+    "--rules": {"type": json_file, "default": INTENT_RULES, "help": "JSON file of intent: [keywords], by priority"},
+    "--model": {"type": language_model, "help": "module:function that turns a prompt into a reply"},
+    "--questions": {"nargs": "+", "help": "the questions, each as one argument"},
+    # Streams.
+    "--table": {"choices": list(STREAM_INPUTS), "help": "the table to keep current"},
+    "--interval": {"help": "keep running with a batch this often, e.g. '5 minutes' (default: catch up and stop)"},
+    "--files-per-batch": {"type": int, "default": 1_000, "help": "most files in one batch (default: %(default)s)"},
+    # Named queries and stored tables.
+    "--name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "--set": {"type": setting, "nargs": "+", "default": [], "help": "the query's parameters, e.g. as_of=2025-08-01"},
+    "--stored": {"help": "the name of a warehouse table"},
+    "--where": {"default": "true", "help": "a Spark SQL condition on its rows"},
+}

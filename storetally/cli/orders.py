@@ -1,0 +1,47 @@
+"""Subcommands for the order desk. Each reads the ``oms_orders`` table or landed order-management responses."""
+
+from argparse import Namespace
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from storetally.cli.command import UsageError, command, export_or_show, yesterday
+from storetally.jobs import orders as jobs
+from storetally.operators import fulfilment
+from storetally.sources.feeds import landed_oms_orders
+from storetally.sources.pages import read_landed_pages
+from storetally.sources.schemas import LINE_FIELDS, OMS_ITEM_TYPES
+from storetally.sources.tables import read_oms_orders
+
+SOURCES = ("--input", "--landing")
+
+
+def _orders(spark: SparkSession, args: Namespace, item_fields: Sequence[str] = LINE_FIELDS) -> DataFrame:
+    if args.landing:
+        return landed_oms_orders(read_landed_pages(spark, args.landing), args.max_pages)
+    if args.max_pages is not None:
+        raise UsageError("--max-pages needs --landing, since extracted orders have no pages")
+    return read_oms_orders(spark, args.input, item_fields)
+
+
+def _counts(export: jobs.LineExport) -> dict:
+    return {"folder": export.folder, "orders": export.orders, "lines": export.lines}
+
+
+@command("--output", one_of=SOURCES, optional=["--from", "--to", "--tab", "--max-pages", "--tz"])
+def export_order_lines(spark: SparkSession, args: Namespace) -> dict:
+    """Export order lines as JSON lines. Each date defaults to yesterday."""
+    first, last = args.first or yesterday(args), args.last or yesterday(args)
+    return _counts(jobs.export_order_lines(_orders(spark, args), args.output, first, last, args.tab))
+
+
+@command("--output", one_of=SOURCES, optional=["--from", "--to", "--max-pages"])
+def export_picking_list(spark: SparkSession, args: Namespace) -> dict:
+    """Export the lines awaiting shipment as CSV."""
+    return _counts(jobs.export_picking_list(_orders(spark, args), args.output, args.first, args.last))
+
+
+@command(one_of=SOURCES, optional=["--max-pages", "--output"])
+def list_memos(spark: SparkSession, args: Namespace) -> dict:
+    """Show or export the orders that have an active staff memo."""
+    return export_or_show(fulfilment.memo_order_details(_orders(spark, args, list(OMS_ITEM_TYPES))), args)

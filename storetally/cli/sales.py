@@ -1,0 +1,59 @@
+"""Subcommands that fill the product sales table and report on it."""
+
+from argparse import Namespace
+from dataclasses import asdict
+
+from pyspark.sql import SparkSession
+
+from storetally.cli.command import command, export_or_show, warehouse_of
+from storetally.jobs import sales as jobs
+from storetally.operators import products
+from storetally.sources.exports import read_csv_exports, read_workbook_files
+from storetally.sources.tables import read_oms_orders, read_table
+
+
+@command("--warehouse", one_of=["--input", "--csv", "--xlsx"], optional=["--single-line", "--grain"])
+def load_sales(spark: SparkSession, args: Namespace) -> dict:
+    """Replace the sales table with the lines of spreadsheet exports."""
+    warehouse = warehouse_of(spark, args)
+    if args.xlsx:
+        return asdict(jobs.load_workbooks(read_workbook_files(spark, args.xlsx), warehouse))
+    if args.csv:
+        return asdict(jobs.load_exports(read_csv_exports(spark, args.csv, not args.single_line), warehouse))
+    return asdict(jobs.load_exports(read_table(spark, args.input, "export_rows"), warehouse))
+
+
+@command("--input", "--warehouse", optional=["--grain"])
+def import_sales(spark: SparkSession, args: Namespace) -> dict:
+    """Replace the sales table with already typed order lines."""
+    warehouse = warehouse_of(spark, args)
+    jobs.overwrite_product_sales(read_table(spark, args.input, "stored_sales"), warehouse)
+    return {"stored": jobs.read_product_sales(warehouse).count()}
+
+
+@command("--input", "--warehouse", optional=["--grain"])
+def refresh_sales(spark: SparkSession, args: Namespace) -> dict:
+    """Replace the extracted days in the sales table."""
+    warehouse = warehouse_of(spark, args)
+    jobs.refresh_sales(read_oms_orders(spark, args.input), warehouse)
+    return {"stored": jobs.read_product_sales(warehouse).count()}
+
+
+@command("--warehouse", optional=["--year", "--season", "--limit", "--output"])
+def top_products(spark: SparkSession, args: Namespace) -> dict:
+    """Show or export the best sellers of the stored sales table."""
+    lines = jobs.read_product_sales(warehouse_of(spark, args), args.year)
+    return export_or_show(products.top_products(lines, args.limit, season=args.season), args)
+
+
+@command("--warehouse", optional=["--keywords", "--output"])
+def sales_trend(spark: SparkSession, args: Namespace) -> dict:
+    """Show or export monthly units and orders from the stored sales table."""
+    trend = products.monthly_trend(jobs.read_product_sales(warehouse_of(spark, args)), args.keywords)
+    return export_or_show(trend.orderBy("keyword", "yearmonth"), args)
+
+
+@command("--warehouse", "--output")
+def write_sales_report(spark: SparkSession, args: Namespace) -> dict:
+    """Export the best sellers of all time and of each year, and the units per month, as CSV."""
+    return jobs.write_sales_report(jobs.read_product_sales(warehouse_of(spark, args)), args.output)

@@ -1,0 +1,80 @@
+"""Subcommands that ingest, follow and look into tables."""
+
+from argparse import Namespace
+from inspect import signature
+
+from pyspark.sql import SparkSession
+
+from storetally.cli.command import UsageError, command, export_or_show, responses_of, warehouse_of
+from storetally.jobs import ingest
+from storetally.jobs.customers import update_log
+from storetally.jobs.daily import last_stored_day
+from storetally.plans import named_queries
+from storetally.session import STREAM_SETTINGS
+from storetally.sources.tables import read_table, stream_files
+from storetally.streaming import tables as streams
+
+
+@command("--feed", "--warehouse", one_of=["--input", "--landing"])
+def ingest_pages(spark: SparkSession, args: Namespace) -> dict:
+    """Load one feed's API responses into a typed table and quarantine the broken ones."""
+    return {"rows": ingest.ingest_pages(responses_of(spark, args), args.feed, warehouse_of(spark, args)).count()}
+
+
+@command(
+    "--table",
+    "--landing",
+    "--warehouse",
+    optional=["--input", "--interval", "--files-per-batch", "--rules", "--tz", "--grain"],
+)
+def follow(spark: SparkSession, args: Namespace) -> dict:
+    """Keep a table current from arriving Parquet files. Chat counts also need --input for the allow-list."""
+    if args.table == "chat_intent_counts" and not args.input:
+        raise UsageError("following chat_intent_counts needs --input for the allow-list")
+    for name, value in STREAM_SETTINGS.items():
+        if not spark.sparkContext.getConf().contains(name):
+            spark.conf.set(name, value)
+
+    rows = stream_files(spark, args.landing, streams.STREAM_INPUTS[args.table](), args.files_per_batch)
+    target = warehouse_of(spark, args), args.interval
+    starts = {
+        "daily_shop_stats": lambda: streams.follow_daily_shop_stats(rows, *target, args.tz),
+        "customer_summary": lambda: streams.follow_customers(rows, *target, args.tz),
+        "product_totals": lambda: streams.follow_product_totals(rows, *target),
+        "product_sales": lambda: streams.follow_sales(rows, *target),
+        "shipping_backlog": lambda: streams.follow_shipping_backlog(rows, *target),
+        "chat_intent_counts": lambda: streams.follow_chat_intents(
+            rows, read_table(spark, args.input, "allowed_users"), *target, args.tz, args.rules
+        ),
+    }
+    stream = starts[args.table]()
+    stream.awaitTermination()
+    return {"table": args.table, "last_batch": stream.lastProgress and stream.lastProgress["batchId"]}
+
+
+@command("--stored", "--warehouse", optional=["--where", "--output"])
+def show_table(spark: SparkSession, args: Namespace) -> dict:
+    """Show or export the rows of a stored table."""
+    return export_or_show(warehouse_of(spark, args)[args.stored].read().where(args.where), args)
+
+
+@command("--warehouse")
+def status(spark: SparkSession, args: Namespace) -> dict:
+    """Give the last stored day, the last customer update, and the folders of old versions that may be cleared."""
+    warehouse = warehouse_of(spark, args)
+    last_day = last_stored_day(warehouse)
+    return {
+        "last_report_date": last_day and last_day.isoformat(),
+        "customer_update": update_log(warehouse).latest(),
+        "unused": warehouse.unused_paths(),
+    }
+
+
+@command("--name", "--input", optional=["--set", "--output"])
+def query(spark: SparkSession, args: Namespace) -> dict:
+    """Show or export the result of a named query."""
+    named, settings = named_queries()[args.name], dict(args.set)
+    parameters = list(signature(named).parameters)[2:]
+    if unknown := sorted(settings.keys() - parameters):
+        raise UsageError(f"{args.name} has no parameter {', '.join(unknown)}; it has {', '.join(parameters) or 'none'}")
+    return export_or_show(named(spark, args.input, **settings), args)

@@ -1,0 +1,50 @@
+"""Building HTML from columns. The functions that return text give templates for :func:`~.text.render`."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from storetally.functions.text import render
+
+STYLE = (
+    "body{font:15px/1.6 sans-serif;color:#222;max-width:60rem;margin:2rem auto;padding:0 1rem}"
+    "table{border-collapse:collapse;width:100%}"
+    "th,td{border-bottom:1px solid #ccc;padding:.3rem .6rem;text-align:right}"
+    "th:first-child,td:first-child{text-align:left}"
+)
+OPENING = (
+    '<!DOCTYPE html><html lang="ko"><head><meta charset="utf-8"><title>{title}</title>'
+    "<style>{style}</style></head><body><h1>{title}</h1>"
+)
+CLOSING = "</body></html>"
+
+
+def table_row(cells: Iterable[str], tag: str = "td") -> str:
+    """One row of a table."""
+    return "<tr>" + "".join(f"<{tag}>{cell}</{tag}>" for cell in cells) + "</tr>"
+
+
+def table(title: str, headings: Iterable[str], rows: str) -> str:
+    """A titled table around rows that are already HTML."""
+    return f"<h2>{title}</h2><table>{table_row(headings, 'th')}{rows}</table>"
+
+
+def figure_table(title: str, cells: Mapping[str, str]) -> str:
+    """A titled table with one value under each heading."""
+    return table(title, cells, table_row(cells.values()))
+
+
+def page_file(stem: Column, page: Column) -> Column:
+    """The file name of a document's page: ``stem.html`` for the first, then ``stem_2.html`` and so on."""
+    return F.concat(F.concat_ws("_", stem, F.when(page > 1, page.cast("string"))), F.lit(".html"))
+
+
+def next_page_link(stem: Column, page: Column, pages: Column) -> Column:
+    """A link to the following page, or null on the last one."""
+    return F.when(page < pages, render('<p><a href="{file}">다음 쪽</a></p>', file=page_file(stem, page + 1)))
+
+
+def document(title: Column, *parts: Column | str) -> Column:
+    """A whole page from its parts, leaving out the null ones. The title must already be escaped."""
+    return F.concat_ws("\n", render(OPENING, title=title, style=F.lit(STYLE)), *parts, F.lit(CLOSING))

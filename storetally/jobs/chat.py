@@ -1,4 +1,7 @@
-"""Working through the chat bot's request log."""
+"""Routing and answering the chat bot's questions."""
+
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +9,7 @@ from pyspark.sql import functions as F
 from storetally.functions.text import render, strip, truncate_text
 from storetally.operators import answers, chat_replies
 from storetally.operators.ads import campaign_figures
-from storetally.operators.chat import blocked_senders
+from storetally.operators.chat import ANSWER, UNKNOWN_USER, blocked_senders, classify_messages
 from storetally.operators.commentary import QUESTION_PROMPT, LanguageModel, ask_model
 from storetally.shop import Shop
 from storetally.storage.scratch import materialize
@@ -29,6 +32,29 @@ def answer_chat(shop: Shop, warehouse: Warehouse, model: LanguageModel | None =
 
     With a ``model``, open questions get its answer; otherwise, and where it fails, the figures that bear on them.
     """
+    table = warehouse["chat_replies"]
+    table.replace(_replies(shop, shop.questions, model))
+    return table.read()
+
+
+def answer_questions(
+    shop: Shop, texts: Sequence[str], asked_at: datetime, model: LanguageModel | None = None
+) -> DataFrame:
+    """The replies that these questions would get at a moment, whoever asked. ``message_id`` counts them from 1."""
+    asked = shop.spark.range(1).select(F.posexplode(F.lit(list(texts))).alias("position", "raw_text"))
+    routed = asked.withColumns(
+        {
+            "message_id": F.col("position") + 1,
+            "received_at": F.lit(asked_at),
+            "user_id": F.lit(UNKNOWN_USER),
+            "utterance": strip("raw_text"),
+            "route": F.lit(ANSWER),
+        }
+    )
+    return _replies(shop, classify_messages(routed, shop.intent_rules), model).drop("user_id")
+
+
+def _replies(shop: Shop, routed: DataFrame, model: LanguageModel | None) -> DataFrame:
     by_run = chat_replies.run_topics(
         materialize(shop.run_stats),
         campaign_figures(shop.table("ad_campaign_rows")),
@@ -40,10 +66,8 @@ def answer_chat(shop: Shop, warehouse: Warehouse, model: LanguageModel | None =
     delivery = chat_replies.delivery_topic(shop.waiting_lines)
     topics = by_run.unionByName(products.unionByName(delivery), allowMissingColumns=True)
 
-    replies = chat_replies.reply_to_questions(shop.questions, shop.table("daily_runs"), topics, shop.tz)
-    table = warehouse["chat_replies"]
-    table.replace(replies if model is None else _with_model_answers(materialize(replies), model))
-    return table.read()
+    replies = chat_replies.reply_to_questions(routed, shop.table("daily_runs"), topics, shop.tz)
+    return replies if model is None else _with_model_answers(materialize(replies), model)
 
 
 def _with_model_answers(replies: DataFrame, model: LanguageModel) -> DataFrame:

@@ -12,12 +12,13 @@ from storetally.operators import corrections
 from storetally.operators.crawls import crawl_completeness
 from storetally.operators.customer_lists import CustomerSearch, public_columns, sort_customers
 from storetally.operators.customers import customer_kpis, customer_summary, purchases
+from storetally.operators.dashboard import dashboard_documents
 from storetally.scaling.joins import join_lookup
 from storetally.sources.feeds import scan_shop_orders
 from storetally.sources.pages import SHOP, count_records, decode_pages, quarantined_pages
 from storetally.storage import exports
 from storetally.storage.run_log import DEFAULT_LEASE, RunLog
-from storetally.storage.scratch import cached, materialize
+from storetally.storage.scratch import cached, checkpoint, materialize
 from storetally.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -130,3 +131,10 @@ def export_customers_csv(customers: DataFrame, output: str, search: CustomerSear
     rows = found.withColumnRenamed(search.tier_column, "tier").select(*CSV_HEADINGS)
     log.info("customers exported to %s", exports.write_csv(rows, output, list(CSV_HEADINGS.values())))
     return exports.read_csv(customers.sparkSession, output, rows.schema)
+
+
+def write_dashboard(customers: DataFrame, output: str) -> DataFrame:
+    """Write the dashboard of a stored customer table as HTML files; returns the documents with their file names."""
+    documents = checkpoint(dashboard_documents(customers))
+    log.info("dashboard written to %s", exports.write_documents(documents, output))
+    return documents

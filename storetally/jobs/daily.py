@@ -60,6 +60,12 @@ def upsert_daily_stats(stats: DataFrame, warehouse: Warehouse) -> None:
     warehouse["daily_stats"].upsert(stats, newer_by="run_id")
 
 
+def last_stored_day(warehouse: Warehouse) -> date | None:
+    """The latest day in ``daily_stats``, if there is one."""
+    table = warehouse["daily_stats"]
+    return table.read().agg(F.max("report_date")).first()[0] if table.exists() else None
+
+
 def apply_runs(runs: DataFrame, orders: DataFrame, warehouse: Warehouse, tz: str = SHOP_TIME_ZONE) -> None:
     """Store each day as its latest run saw it, without the orders that arrived later."""
     upsert_daily_stats(daily.stats_at_start(latest_runs(runs), daily.day_orders_for(runs, orders, tz)), warehouse)
@@ -67,7 +73,8 @@ def apply_runs(runs: DataFrame, orders: DataFrame, warehouse: Warehouse, tz: str
 
 def replace_campaign_days(campaign_rows: DataFrame, runs: DataFrame, warehouse: Warehouse) -> None:
     """Replace the runs' days in ``campaigns``. A run that fetched nothing clears its day."""
-    warehouse["campaigns"].replace_days(ads.campaign_metrics(campaign_rows, runs).select(*ads.CAMPAIGN_COLUMNS), runs)
+    campaigns = ads.campaign_metrics(campaign_rows, runs).select(*ads.CAMPAIGN_COLUMNS, "purchase_value")
+    warehouse["campaigns"].replace_days(campaigns, runs)
 
 
 def replace_competitor_days(listings: DataFrame, runs: DataFrame, warehouse: Warehouse) -> None:

@@ -1,0 +1,77 @@
+"""The morning routine: one report day from raw input to its report and digest."""
+
+import logging
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import functions as F
+
+from storetally.functions.dates import SHOP_TIME_ZONE
+from storetally.jobs import reports
+from storetally.jobs.daily import DailySources, run_daily
+from storetally.jobs.sales import refresh_sales
+from storetally.jobs.steps import run_steps
+from storetally.operators.commentary import LanguageModel
+from storetally.sources.tables import has_table, read_oms_orders
+from storetally.storage.exports import current_export
+from storetally.storage.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+
+class NoRun(LookupError):
+    """The run log has no entry for the day, so there is nothing to report on."""
+
+
+@dataclass(frozen=True)
+class MorningResult:
+    """The tables that were written, what the model answered, and the folders with the report and the digest."""
+
+    tables: list[str]
+    commentary: reports.CommentaryResult | None
+    report: str
+    digest: str
+
+
+def run_morning(
+    data_dir: str,
+    warehouse: Warehouse,
+    output: str,
+    day: date,
+    model: LanguageModel | None = None,
+    tz: str = SHOP_TIME_ZONE,
+) -> MorningResult:
+    """Store a day's figures and sales lines, have the model comment, and write to ``<output>/<day>``.
+
+    The tables come first and the texts are made from them, so a failing model or report never costs the
+    day's figures. A missing input leaves its part out. Running a day again replaces what it wrote.
+    """
+    spark, sources = warehouse.spark, DailySources.read(warehouse.spark, data_dir)
+    if sources.daily_runs.where(F.col("report_date") == day).isEmpty():
+        raise NoRun(f"daily_runs has no run for {day}")
+
+    steps = {
+        "daily tables": lambda: run_daily(sources, warehouse, day, tz),
+        "sales lines": lambda: _refresh_day(data_dir, warehouse, day),
+    }
+    written = [table for tables in run_steps(spark, steps).values() for table in tables]
+
+    commentary = None
+    if model:
+        prompts = reports.daily_prompts(reports.DailyTables.stored(warehouse, day))
+        commentary = reports.write_commentary(prompts, model, warehouse)
+
+    tables = reports.DailyTables.stored(warehouse, day)
+    report, digest = f"{output}/{day}/report", f"{output}/{day}/digest"
+    reports.write_reports(tables, report)
+    reports.export_digests(tables, digest)
+    return MorningResult(written, commentary, current_export(spark, report), current_export(spark, digest))
+
+
+def _refresh_day(data_dir: str, warehouse: Warehouse, day: date) -> list[str]:
+    if not has_table(warehouse.spark, data_dir, "oms_orders"):
+        log.warning("oms_orders is missing; going on without it")
+        return []
+    extracts = read_oms_orders(warehouse.spark, data_dir)
+    refresh_sales(extracts.where(F.col("order_date").startswith(day.isoformat())), warehouse)
+    return ["product_sales"]

@@ -1,24 +1,74 @@
-"""Daily report files and language-model commentary."""
+"""What is written about each day: report files, digests and language-model commentary."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetally.jobs.daily import upsert_briefing_analyses, upsert_competitor_analyses
+from storetally.operators import analyses, competitors
+from storetally.operators.ads import campaign_metrics
 from storetally.operators.commentary import LanguageModel, ask_model, commentary_prompts
 from storetally.operators.documents import report_documents
-from storetally.operators.reports import analysis_context
+from storetally.operators.reports import analysis_context, daily_digest
+from storetally.operators.runs import on_day
 from storetally.scaling.ranking import number_rows
 from storetally.shop import Shop
+from storetally.sources.tables import empty_table
 from storetally.storage import exports
 from storetally.storage.scratch import materialize
-from storetally.storage.warehouse import Warehouse
+from storetally.storage.warehouse import DATED_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class DailyTables:
+    """The five datasets that reports, digests and prompts are made from."""
+
+    stats: DataFrame
+    campaigns: DataFrame
+    briefings: DataFrame
+    competitor_lists: DataFrame
+    competitor_analyses: DataFrame
+
+    @classmethod
+    def computed(cls, shop: Shop, day: date | None = None) -> "DailyTables":
+        """One report day, or all, straight from the input tables."""
+        tables = shop.daily_stats, shop.campaigns, shop.briefings, shop.competitor_lists, shop.competitor_analyses
+        return cls(*tables)._of_day(day)
+
+    @classmethod
+    def stored(cls, warehouse: Warehouse, day: date | None = None) -> "DailyTables":
+        """One report day, or all, as the daily job and the model left them. Only ``daily_stats`` must exist."""
+
+        def read(name: str, otherwise: DataFrame) -> DataFrame:
+            table = warehouse[name]
+            if not table.exists():
+                return otherwise
+            return table.read_between(day, day) if day and name in DATED_TABLES else table.read()
+
+        no_rows = partial(empty_table, warehouse.spark)
+        runs, replies = no_rows("daily_runs"), no_rows("model_replies")
+        no_lists = competitors.competitor_lists(no_rows("competitor_listings"), runs)
+        no_briefings = analyses.encode_lists(analyses.briefing_analyses(replies))
+        return cls(
+            warehouse["daily_stats"].read(),
+            read("campaigns", campaign_metrics(no_rows("ad_campaign_rows"), runs)),
+            analyses.decode_lists(read("briefing_analysis", no_briefings)),
+            competitors.lists_of_products(read("competitor_products", competitors.competitor_products(no_lists))),
+            read("competitor_analysis", analyses.competitor_analyses(replies)),
+        )._of_day(day)
+
+    def _of_day(self, day: date | None) -> "DailyTables":
+        if day is None:
+            return self
+        return DailyTables(*(on_day(getattr(self, table.name), day) for table in fields(self)))
+
+
 @dataclass(frozen=True)
 class CommentaryResult:
     """How many prompts the model answered in this run, and how many are left for the next."""
@@ -27,25 +77,32 @@ class CommentaryResult:
     failed: int
 
 
-def write_reports(shop: Shop, output: str) -> DataFrame:
-    """Write every day's HTML report; returns the documents with their file names."""
+def write_reports(tables: DailyTables, output: str) -> DataFrame:
+    """Write each day's HTML report; returns the documents with their file names."""
     documents = report_documents(
-        shop.daily_stats, shop.campaigns, shop.briefings, shop.competitor_lists, shop.competitor_analyses
+        tables.stats, tables.campaigns, tables.briefings, tables.competitor_lists, tables.competitor_analyses
     )
     log.info("reports written to %s", exports.write_documents(documents, output))
     return documents
 
 
-def export_analysis_context(shop: Shop, output: str) -> DataFrame:
+def export_digests(tables: DailyTables, output: str) -> DataFrame:
+    """Export each day's ``digest`` as JSON lines, for a messenger client to send; returns the export."""
+    digests = daily_digest(tables.stats, tables.campaigns, tables.competitor_analyses).select("report_date", "digest")
+    log.info("digests written to %s", exports.write_json(digests, output))
+    return exports.read_json(digests.sparkSession, output, digests.schema)
+
+
+def export_analysis_context(stats: DataFrame, campaigns: DataFrame, output: str) -> DataFrame:
     """Export the record that a model gets for each day as JSON lines; returns the export."""
-    context = analysis_context(shop.daily_stats, shop.campaigns)
+    context = analysis_context(stats, campaigns)
     log.info("analysis context written to %s", exports.write_json(context, output))
-    return exports.read_json(shop.spark, output, context.schema)
+    return exports.read_json(context.sparkSession, output, context.schema)
 
 
-def daily_prompts(shop: Shop) -> DataFrame:
-    """The briefing and competitor prompts of every day."""
-    return commentary_prompts(materialize(shop.daily_stats), shop.campaigns, shop.competitor_lists)
+def daily_prompts(tables: DailyTables) -> DataFrame:
+    """The briefing and competitor prompts of each day."""
+    return commentary_prompts(materialize(tables.stats), tables.campaigns, tables.competitor_lists)
 
 
 def write_commentary(prompts: DataFrame, model: LanguageModel, warehouse: Warehouse) -> CommentaryResult:

@@ -1,4 +1,4 @@
-"""Loading and refreshing the product sales table."""
+"""Loading and refreshing the product sales table, and reporting on it."""
 
 import logging
 from dataclasses import dataclass
@@ -7,13 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storetally.operators import sales_lines
+from storetally.operators import products, sales_lines
 from storetally.sources.exports import NoExports, decode_workbooks
+from storetally.storage.exports import write_csv
 from storetally.storage.scratch import checkpoint, materialize
 from storetally.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+REPORTED_BEST_SELLERS = 30
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -73,3 +76,13 @@ def refresh_sales(extracts: DataFrame, warehouse: Warehouse) -> None:
         table.replace(lines.limit(0))
     days = checkpoint(sales_lines.newest_extracts(lines))
     table.revise(days, lambda stored: sales_lines.apply_extracts(stored, lines, days))
+
+
+def write_sales_report(lines: DataFrame, output: str) -> dict[str, str]:
+    """Export the best sellers of all time and of each year, and the units per month, as CSV; returns their folders."""
+    sheets = {
+        "best_sellers": products.top_products(lines, REPORTED_BEST_SELLERS).orderBy("rank"),
+        "best_sellers_per_year": products.top_products_per_year(lines).orderBy("year", "rank"),
+        "monthly_units": products.monthly_quantity_grid(lines).orderBy("year"),
+    }
+    return {name: write_csv(sheet, f"{output}/{name}") for name, sheet in sheets.items()}

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storetally.functions.arrays import join_each, or_empty
+from storetally.functions.arrays import collect_in_order, join_each, or_empty
 from storetally.functions.numbers import grouped, shortest_decimal
 from storetally.functions.products import listed_product
 from storetally.functions.text import non_blank, render
@@ -15,6 +15,8 @@ from storetally.scaling.dedupe import latest_per_key
 BEST_SELLERS_KEPT = 5
 NEW_PRODUCTS_KEPT = 3
 SNAPSHOT_KEY = ["report_date", "brand"]
+# A snapshot's two lists and the ``product_type`` of their stored rows.
+PRODUCT_TYPES = {"best_sellers": "best_seller", "new_products": "new_product"}
 
 
 def competitor_lists(listings: DataFrame, runs: DataFrame) -> DataFrame:
@@ -39,15 +41,21 @@ def competitor_lists(listings: DataFrame, runs: DataFrame) -> DataFrame:
 
 def competitor_products(lists: DataFrame) -> DataFrame:
     """Both lists as one row per product, tagged ``best_seller`` or ``new_product``."""
-    tagged = lists.unpivot(
-        SNAPSHOT_KEY,
-        [F.col("best_sellers").alias("best_seller"), F.col("new_products").alias("new_product")],
-        "product_type",
-        "products",
-    )
+    typed = [F.col(name).alias(product_type) for name, product_type in PRODUCT_TYPES.items()]
+    tagged = lists.unpivot(SNAPSHOT_KEY, typed, "product_type", "products")
     return tagged.select(*SNAPSHOT_KEY, "product_type", F.inline("products"))
 
 
+def lists_of_products(products: DataFrame) -> DataFrame:
+    """Undo :func:`competitor_products`. A snapshot has only a handful of rows."""
+    entry = F.struct(*products.drop(*SNAPSHOT_KEY, "product_type").columns)
+    lists = (
+        collect_in_order(F.when(F.col("product_type") == product_type, entry), "rank").alias(name)
+        for name, product_type in PRODUCT_TYPES.items()
+    )
+    return products.groupBy(*SNAPSHOT_KEY).agg(*lists)
+
+
 def has_products() -> Column:
     """Whether a snapshot lists anything."""
     return (F.size("best_sellers") > 0) | (F.size("new_products") > 0)

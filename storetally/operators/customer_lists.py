@@ -11,6 +11,7 @@ from storetally.scaling.ranking import number_rows
 
 # The list's two views and the figure that each sorts by.
 VIEWS = {"amount": "total_amount", "count": "order_count"}
+SORTABLE = ("name", "phone", "email", "total_amount", "order_count", "first_order", "last_order")
 
 
 @dataclass(frozen=True)
@@ -67,13 +68,17 @@ def with_positions(customers: DataFrame, orders: Mapping[str, Column]) -> DataFr
     return customers
 
 
-def search_customers(customers: DataFrame, searches: Sequence[CustomerSearch]) -> DataFrame:
-    """The numbered hits of several searches, found in one pass; ``search_no`` counts them from 1."""
+def search_customers(customers: DataFrame, searches: Sequence[CustomerSearch], keep: Sequence[str] = ()) -> DataFrame:
+    """The numbered hits of several searches, found in one pass; ``search_no`` counts them from 1.
+
+    A hit shows the customer's contacts and totals, and the further columns named in ``keep``.
+    """
     hits = (
         F.when(search.matches(), F.struct(F.lit(number).alias("search_no"), F.col(VIEWS[search.view]).alias("figure")))
         for number, search in enumerate(searches, 1)
     )
     shown = ["cust_key", "name", format_phone("phone").alias("phone_display"), "email", "total_amount", "order_count"]
-    found = customers.select(F.inline(F.array_compact(F.array(*hits))), *shown)
+    found = customers.withColumn("hit", F.explode(F.array(*hits))).where(F.isnotnull("hit"))
+    found = found.select("hit.*", *shown, *keep)
     ranked = number_rows(found, list_order(F.desc("figure")), within=["search_no"])
-    return ranked.select("search_no", "rank", *found.columns[2:])
+    return ranked.select("search_no", "rank", *found.drop("search_no", "figure").columns)

@@ -1,0 +1,109 @@
+"""The customer dashboard as linked HTML documents: an overview, and the complete list of every tier."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions import html
+from storetally.functions.arrays import collect_in_order
+from storetally.functions.customers import AMOUNT_TIERS, COUNT_TIERS
+from storetally.functions.numbers import fixed_decimals, grouped
+from storetally.functions.text import escape_html, render
+from storetally.operators.customer_lists import CustomerSearch, search_customers
+from storetally.operators.customers import customer_kpis, tier_distribution
+from storetally.operators.documents import ENTRIES_PER_PAGE, paged
+from storetally.storage.scratch import checkpoint
+
+OVERVIEW_FILE = "index.html"
+ORDER_DATES = ("first_order", "last_order")
+TIER_LISTS = [
+    *(CustomerSearch("amount", tier) for tier in AMOUNT_TIERS.labels),
+    *(CustomerSearch("count", tier) for tier in COUNT_TIERS.labels),
+]
+VIEW_TITLES = {"amount": "누적 금액 구간", "count": "구매 횟수 구간"}
+
+KPI_CELLS = {
+    "고객": "{customers}명",
+    "매출": "₩{revenue}",
+    "고객당 평균": "₩{mean_spend}",
+    "재구매 고객": "{repeat_buyers}명",
+    "우수 고객": "{top_buyers}명",
+}
+TIER_CELLS = {"구간": "{name}", "고객": "{customers}명", "비중": "{share}%"}
+CUSTOMER_CELLS = {
+    "순위": "{rank}",
+    "이름": "{name}",
+    "전화번호": "{phone_display}",
+    "이메일": "{email}",
+    "누적 금액": "₩{total_amount}",
+    "구매": "{order_count}회",
+    "첫 구매": "{first_order}",
+    "최근 구매": "{last_order}",
+}
+
+
+def dashboard_documents(customers: DataFrame, entries_per_page: int = ENTRIES_PER_PAGE) -> DataFrame:
+    """The overview and each tier's pages, as (``file_name``, ``tier``, ``page``, ``customers``, ``document``).
+
+    Every customer is listed twice, in their spend tier and in their order-count tier. A tier is numbered in
+    parallel and cut into pages, so no group is larger than one page. ``customers`` is read several
+    times, so pass a stored table.
+    """
+    tiers = checkpoint(tier_distribution(customers))
+    pages = _tier_pages(customers, tiers, entries_per_page)
+    return pages.unionByName(_overview(customers, tiers), allowMissingColumns=True)
+
+
+def _list_stem() -> Column:
+    return render("{dimension}_{tier_no}")
+
+
+def _overview(customers: DataFrame, tiers: DataFrame) -> DataFrame:
+    link = render('<a href="{file}">{tier}</a>', file=html.page_file(_list_stem(), F.lit(1)))
+    row = render(
+        html.table_row(TIER_CELLS.values()),
+        name=F.when(F.col("customers") > 0, link).otherwise(F.col("tier")),
+        customers=grouped("customers"),
+        share=fixed_decimals("share", 1),
+    )
+
+    def tier_table(view: str) -> Column:
+        rows = F.array_join(collect_in_order(F.when(F.col("dimension") == view, row), "tier_no"), "\n")
+        return render(html.table(VIEW_TITLES[view], TIER_CELLS, "{rows}"), rows=rows)
+
+    kpis = customer_kpis(customers)
+    figures = render(html.figure_table("요약", KPI_CELLS), **{name: grouped(name) for name in kpis.columns})
+    tables = tiers.agg(F.concat(*map(tier_table, VIEW_TITLES))).scalar()
+    return kpis.select(
+        F.lit(OVERVIEW_FILE).alias("file_name"),
+        F.lit(1).alias("page"),
+        "customers",
+        html.document(F.lit("고객 현황"), figures, tables).alias("document"),
+    )
+
+
+def _tier_pages(customers: DataFrame, tiers: DataFrame, entries_per_page: int) -> DataFrame:
+    row = render(
+        html.table_row(CUSTOMER_CELLS.values()),
+        **{name: escape_html(name) for name in ("name", "email")},
+        **{name: grouped(name) for name in ("rank", "total_amount", "order_count")},
+        **{name: F.coalesce(F.col(name).cast("string"), F.lit("-")) for name in ORDER_DATES},
+    )
+    tier = F.get(F.lit([search.tier for search in TIER_LISTS]), F.col("search_no") - 1)
+    listed = search_customers(customers, TIER_LISTS, keep=ORDER_DATES).withColumn("tier", tier)
+    # One row per tier, so safe to broadcast.
+    pages = paged(listed, "tier", row, "listed", entries_per_page).join(F.broadcast(tiers), "tier")
+
+    page = F.col("page")
+    document = html.document(
+        render("{tier} 고객"),
+        F.lit(f'<p><a href="{OVERVIEW_FILE}">고객 현황</a></p>'),
+        render(html.table("{page}쪽", CUSTOMER_CELLS, "{listed_html}")),
+        html.next_page_link(_list_stem(), page, F.ceil(F.col("customers") / entries_per_page)),
+    )
+    return pages.select(
+        html.page_file(_list_stem(), page).alias("file_name"),
+        "tier",
+        "page",
+        F.col("listed").alias("customers"),
+        document.alias("document"),
+    )

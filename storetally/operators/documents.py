@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storetally.functions import html
 from storetally.functions.ads import roas_band
 from storetally.functions.arrays import collect_in_order, join_each
 from storetally.functions.numbers import fixed_decimals, grouped, shortest_decimal
@@ -21,32 +22,7 @@ from storetally.storage.scratch import checkpoint
 ENTRIES_PER_PAGE = 2_000
 PAGE_KEY = ["report_date", "page"]
 
-STYLE = (
-    "body{font:15px/1.6 sans-serif;color:#222;max-width:60rem;margin:2rem auto;padding:0 1rem}"
-    "table{border-collapse:collapse;width:100%}"
-    "th,td{border-bottom:1px solid #ccc;padding:.3rem .6rem;text-align:right}"
-    "th:first-child,td:first-child{text-align:left}"
-)
-OPENING = (
-    '<!DOCTYPE html><html lang="ko"><head><meta charset="utf-8"><title>{report_date} 일일 보고서</title>'
-    "<style>{style}</style></head><body><h1>{report_date} 일일 보고서</h1>"
-)
-CLOSING = "</body></html>"
-
-
-def _row(*cells: str, tag: str = "td") -> str:
-    return "<tr>" + "".join(f"<{tag}>{cell}</{tag}>" for cell in cells) + "</tr>"
-
-
-def _table(title: str, headings: list[str], body: str) -> str:
-    return f"<h2>{title}</h2><table>{_row(*headings, tag='th')}{body}</table>"
-
-
-def _figures(title: str, cells: dict[str, str]) -> str:
-    return _table(title, list(cells), _row(*cells.values()))
-
-
-SHOP_FIGURES = _figures(
+SHOP_FIGURES = html.figure_table(
     "쇼핑몰",
     {
         "주문": "{shop_order_count}건",
@@ -56,7 +32,7 @@ SHOP_FIGURES = _figures(
         "실제 ROAS": "{shop_roas}x",
     },
 )
-AD_FIGURES = _figures(
+AD_FIGURES = html.figure_table(
     "광고",
     {
         "광고비": "₩{spend}",
@@ -121,7 +97,8 @@ def _overview() -> Column:
 
 
 def _campaign_row() -> Column:
-    return describe(_row(*CAMPAIGN_CELLS.values()), name=escape_html("campaign_name"), band=roas_band(F.col("roas")))
+    row = html.table_row(CAMPAIGN_CELLS.values())
+    return describe(row, name=escape_html("campaign_name"), band=roas_band(F.col("roas")))
 
 
 def _brand_block() -> Column:
@@ -138,12 +115,12 @@ def _brand_block() -> Column:
     )
 
 
-def _paged(ranked: DataFrame, html: Column, name: str, entries_per_page: int) -> DataFrame:
-    """Per day and page, the number of a section's entries and their HTML."""
+def paged(ranked: DataFrame, key: str, entry: Column, name: str, entries_per_page: int) -> DataFrame:
+    """Cut each key's rows into pages by ``rank``, with their number in ``<name>`` and HTML in ``<name>_html``."""
     page = (F.floor((F.col("rank") - 1) / entries_per_page) + 1).cast("int").alias("page")
-    entries = with_computed(ranked, "html", html).groupBy("report_date", page)
+    entries = with_computed(ranked, "entry", entry).groupBy(key, page)
     return entries.agg(
-        F.count("*").alias(name), F.array_join(collect_in_order("html", "rank"), "\n").alias(f"{name}_html")
+        F.count("*").alias(name), F.array_join(collect_in_order("entry", "rank"), "\n").alias(f"{name}_html")
     )
 
 
@@ -162,8 +139,8 @@ def report_documents(
     """
     ranked = number_rows(checkpoint(campaigns.select(*CAMPAIGN_COLUMNS)), by_spend(), within=["report_date"])
     brands = number_rows(checkpoint(lists.join(analyses, SNAPSHOT_KEY, "full")), ["brand"], within=["report_date"])
-    campaign_pages = _paged(format_metrics(ranked), _campaign_row(), "campaigns", entries_per_page)
-    brand_pages = _paged(brands, _brand_block(), "brands", entries_per_page)
+    campaign_pages = paged(format_metrics(ranked), "report_date", _campaign_row(), "campaigns", entries_per_page)
+    brand_pages = paged(brands, "report_date", _brand_block(), "brands", entries_per_page)
     first_pages = stats.join(briefings, "report_date", "left").select(
         "report_date", F.lit(1).alias("page"), _overview().alias("overview")
     )
@@ -172,22 +149,14 @@ def report_documents(
     days = pages.groupBy("report_date").agg(F.max("page").alias("pages"), F.count("overview").alias("reported"))
     pages = pages.join(F.broadcast(days.where(F.col("reported") > 0)), "report_date")
 
-    number = F.col("page")
-    document = F.concat_ws(
-        "\n",
-        render(OPENING, style=F.lit(STYLE)),
+    stem, page = render("report_{report_date}"), F.col("page")
+    document = html.document(
+        render("{report_date} 일일 보고서"),
         "overview",
-        render(_table("캠페인", list(CAMPAIGN_CELLS), "{campaigns_html}")),
+        render(html.table("캠페인", CAMPAIGN_CELLS, "{campaigns_html}")),
         render("<h2>경쟁사</h2>{brands_html}"),
-        F.when(number < F.col("pages"), render('<p><a href="{next}">다음 쪽</a></p>', next=_file_name(number + 1))),
-        F.lit(CLOSING),
+        html.next_page_link(stem, page, F.col("pages")),
     )
     return pages.fillna(0, ["campaigns", "brands"]).select(
-        "report_date", "page", _file_name(number).alias("file_name"), "campaigns", "brands", document.alias("document")
-    )
-
-
-def _file_name(page: Column) -> Column:
-    return F.concat(
-        F.concat_ws("_", render("report_{report_date}"), F.when(page > 1, page.cast("string"))), F.lit(".html")
+        *PAGE_KEY, html.page_file(stem, page).alias("file_name"), "campaigns", "brands", document.alias("document")
     )

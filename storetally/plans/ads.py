@@ -16,7 +16,7 @@ def campaign_day_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, rows = Warehouse.temporary(spark), read_table(spark, data_dir, "ad_campaign_rows")
     for runs in split_reruns(read_table(spark, data_dir, "daily_runs")):
         replace_campaign_days(rows, runs, warehouse)
-    return warehouse["campaigns"].read()
+    return warehouse["campaigns"].read().drop("purchase_value")
 
 
 def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

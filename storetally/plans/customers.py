@@ -50,6 +50,11 @@ def customer_csv_export(spark: SparkSession, data_dir: str, search: CustomerSear
     return jobs.export_customers_csv(Shop(spark, data_dir).customers, scratch_folder(spark, "export"), search)
 
 
+def customer_dashboard_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the customer table and write its dashboard: an overview and the pages of every tier."""
+    return jobs.write_dashboard(customer_summary_rebuild(spark, data_dir), scratch_folder(spark, "export"))
+
+
 def payment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the orders under each meaning of "paid", and the paid ones without a customer."""
     return customers.payment_coverage(read_table(spark, data_dir, "shop_orders"))

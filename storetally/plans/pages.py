@@ -45,8 +45,7 @@ def oms_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_shipping_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines awaiting shipment straight from the order-management responses, before any extract."""
-    orders = feeds.scan_oms_orders(pages.decode_pages(read_table(spark, data_dir, "api_pages"), pages.OMS))
-    return shipping_backlog(orders.where(F.col("order_no") != ""))
+    return shipping_backlog(feeds.landed_oms_orders(read_table(spark, data_dir, "api_pages")))
 
 
 def ad_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,12 +56,13 @@ def analysis_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the record that a model comments on for each day, and read it back."""
-    return jobs.export_analysis_context(Shop(spark, data_dir), scratch_folder(spark, "export"))
+    shop = Shop(spark, data_dir)
+    return jobs.export_analysis_context(shop.daily_stats, shop.campaigns, scratch_folder(spark, "export"))
 
 
 def commentary_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compose the prompts that ask a model for each day's briefing and competitor commentary."""
-    return jobs.daily_prompts(Shop(spark, data_dir))
+    return jobs.daily_prompts(jobs.DailyTables.computed(Shop(spark, data_dir)))
 
 
 def daily_summary_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +84,4 @@ def latest_briefing(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def daily_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an HTML report for every day and return the documents."""
-    return jobs.write_reports(Shop(spark, data_dir), scratch_folder(spark, "export"))
+    return jobs.write_reports(jobs.DailyTables.computed(Shop(spark, data_dir)), scratch_folder(spark, "export"))

@@ -47,7 +47,7 @@ def sales_refresh_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_product_sales(warehouse)
 
 
-def top_products_all_time(spark: SparkSession, data_dir: str, limit: int = 30) -> DataFrame:
+def top_products_all_time(spark: SparkSession, data_dir: str, limit: int = jobs.REPORTED_BEST_SELLERS) -> DataFrame:
     """Rank the best sellers of all exports."""
     short_name = truncate_text(F.col("product"), 52).alias("short_name")
     best = products.top_products(Shop(spark, data_dir).export_sales, limit)

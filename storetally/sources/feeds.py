@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from storetally.functions.ads import insight_figures
 from storetally.functions.dates import exact_date
 from storetally.functions.products import discount_tag, listed_product
-from storetally.sources.pages import PAGE_KEY, page_records
+from storetally.sources.pages import OMS, PAGE_KEY, decode_pages, page_records
 
 ARRIVAL = [*PAGE_KEY, "position"]
 
@@ -32,6 +32,11 @@ def scan_oms_orders(decoded: DataFrame, max_pages: int | None = None) -> DataFra
     return page_records(recent).select(*ARRIVAL, _seq(), "record.*")
 
 
+def landed_oms_orders(responses: DataFrame, max_pages: int | None = None) -> DataFrame:
+    """The numbered orders in undecoded responses, which the order desk's operators take in place of ``oms_orders``."""
+    return scan_oms_orders(decode_pages(responses, OMS), max_pages).where(F.col("order_no") != "")
+
+
 def scan_ad_insights(decoded: DataFrame) -> DataFrame:
     """Ad records with typed figures; ``campaign_name`` is null on account-level records."""
     record = F.col("record")

@@ -19,9 +19,14 @@ def read_oms_orders(spark: SparkSession, data_dir: str, item_fields: Sequence[st
     return spark.read.schema(oms_schema(item_fields)).parquet(f"{data_dir}/oms_orders.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an input table has been delivered."""
+    return Folder(spark, f"{data_dir}/{name}.parquet").exists()
+
+
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """Read an input table, or give ``None`` if it has not been delivered."""
-    return read_table(spark, data_dir, name) if Folder(spark, f"{data_dir}/{name}.parquet").exists() else None
+    return read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else None
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

@@ -4,6 +4,8 @@ None sets a watermark: a late row corrects its own day or customer however late
 is therefore one small row per day, customer, product, order or message id.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,9 +14,20 @@ from storetally.functions.chat import INTENT_RULES, IntentRules
 from storetally.functions.dates import SHOP_TIME_ZONE
 from storetally.jobs.sales import refresh_sales
 from storetally.operators import chat, customers, daily, fulfilment, sketches
+from storetally.sources.schemas import LINE_FIELDS, oms_schema, table_schema
 from storetally.storage.warehouse import Warehouse
 from storetally.streaming.sinks import for_each_batch, upsert_changes
 
+# The schema of the files that each table follows. Order items are declared with only the fields in use.
+STREAM_INPUTS = {
+    "daily_shop_stats": partial(table_schema, "shop_orders"),
+    "customer_summary": partial(table_schema, "shop_orders"),
+    "product_totals": partial(table_schema, "stored_sales"),
+    "product_sales": partial(oms_schema, LINE_FIELDS),
+    "shipping_backlog": partial(oms_schema, ["qty"]),
+    "chat_intent_counts": partial(table_schema, "chat_messages"),
+}
+
 
 def follow_daily_shop_stats(
     orders: DataFrame, warehouse: Warehouse, interval: str | None = None, tz: str = SHOP_TIME_ZONE

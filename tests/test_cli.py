@@ -1,4 +1,4 @@
-"""Every subcommand, from its arguments to its printed result."""
+"""Every subcommand, from its arguments to its printed result. All orders and messages are made up."""
 
 import json
 import shutil
@@ -10,6 +10,7 @@ import pytest
 from storetally.cli import main
 from storetally.functions.dates import SHOP_TIME_ZONE, time_zone
 from storetally.session import STREAM_SETTINGS
+from storetally.sources.pages import land_pages
 from tests.records import ad, item, line, message, oms_order, order, page, run, shop_body
 
 
@@ -46,6 +47,9 @@ def test_customer_commands(cli):
     assert cli("rebuild-customers --input IN --warehouse STORE --tz Asia/Seoul") == {"customers": 2}
     found = cli("export-customers-csv --warehouse STORE --output OUT --view count --tier 1회 --search 2")
     assert found["customers"] == 1
+    listed = cli("list-customers --warehouse STORE --sort-by phone --output OUT")
+    assert exported(listed, "phone") == ["2", "1"]
+    assert cli("write-dashboard --warehouse STORE --output OUT")["documents"] == 3
     assert cli("merge-corrections --input IN --warehouse STORE") == {"customers": 1}
 
 
@@ -70,6 +74,9 @@ def test_sales_commands(cli):
     assert exported(cli("sales-trend --warehouse STORE --keywords CAP --output OUT"), "yearmonth") == ["2025-02"]
     shown = cli("show-table --stored product_sales --warehouse STORE --where year<2025 --output OUT")
     assert exported(shown, "order_no") == ["old"]
+    (sheet,) = Path(cli("write-sales-report --warehouse STORE --output OUT")["best_sellers"]).glob("*.csv")
+    _, *ranked = (record.split(",")[:5] for record in sheet.read_text("utf-8").splitlines())
+    assert ranked == [["1", "tee", "3", "3", "300"], ["2", "cap", "1", "1", "100"]]
 
 
 def test_order_commands(cli):
@@ -78,9 +85,23 @@ def test_order_commands(cli):
     assert cli("export-picking-list --input IN --output OUT")["orders"] == 2
 
 
+def test_the_order_desk_on_landed_responses(cli, rows, tmp_path):
+    def response(number: int) -> dict:
+        sections = [{"orderSectionItemList": [{"prodName": "tee"}]}]
+        record = {"orderNo": number, "sectionStatusCd": "OSS02", "orderSectionList": sections, "orderMemos": [{}]}
+        return page(number, 1, number, {"data": {"list": [record]}}, "oms")
+
+    landing = tmp_path / "landing"
+    land_pages(rows("api_pages", response(1), response(2)), str(landing))
+    assert cli(f"export-picking-list --landing {landing} --output OUT")["orders"] == 2
+    assert exported(cli(f"list-memos --landing {landing} --max-pages 1 --output OUT"), "order_no") == ["1"]
+
+
 def test_daily_commands(cli):
     assert len(cli("run-daily --input IN --warehouse STORE")["written"]) == 5
     assert cli("backfill-days --input IN --warehouse STORE") == {"added": 1}
+    assert cli("status --warehouse STORE")["last_report_date"] == "2024-03-03"
+    assert cli("export-digests --warehouse STORE --output OUT")["digests"] == 3
     assert cli("write-reports --input IN --output OUT")["documents"] == 2
     assert cli("write-commentary --input IN --warehouse STORE --model string:capwords") == {"answered": 1, "failed": 0}
 
@@ -91,6 +112,10 @@ def test_the_daily_job_names_its_missing_inputs(cli, tmp_path):
     result = cli(f"run-daily --input {tmp_path / 'partial'} --warehouse STORE --day 2024-03-01")
     assert result["written"] == ["daily_stats"] and len(result["missing"]) == 4
 
+    morning = cli(f"run-morning --input {tmp_path / 'partial'} --warehouse STORE --output OUT --day 2024-03-03")
+    assert (morning["tables"], morning["commentary"]) == (["daily_stats"], None)
+    assert [path.name for path in Path(morning["report"]).glob("*.html")] == ["report_2024-03-03.html"]
+
 
 def test_chat_commands(cli, tmp_path, warehouse):
     rules = tmp_path / "rules.json"
@@ -98,6 +123,8 @@ def test_chat_commands(cli, tmp_path, warehouse):
     assert cli(f"route-chat --input IN --warehouse STORE --rules {rules}") == {"messages": 1}
     assert warehouse["routed_messages"].read().first().intent == "money"
     assert cli("answer-chat --input IN --warehouse STORE") == {"replies": 1}
+    answers = cli("ask --input IN --questions 배송대기 베스트셀러")["answers"]
+    assert [answer["intent"] for answer in answers] == ["delivery", "products"] and "1. tee 2개" in answers[0]["reply"]
 
 
 def test_following_a_folder(spark, cli, tmp_path, warehouse, configure):
@@ -116,6 +143,16 @@ def test_named_queries(cli):
     assert exported(fresh, "stale") == [False]
 
 
-def test_an_expected_failure_is_one_line(spark, tmp_path, capsys):
-    assert main(["load-sales", "--csv", str(tmp_path / "absent.csv"), "--warehouse", str(tmp_path)]) == 1
-    assert capsys.readouterr().err.startswith("storetally: no export found")
+@pytest.mark.parametrize(
+    "arguments, complaint",
+    [
+        ("load-sales --csv ABSENT --warehouse ABSENT", "no export found"),
+        ("list-customers --warehouse ABSENT", "nothing has been written"),
+        ("list-memos --input ABSENT --max-pages 3", "--max-pages needs --landing"),
+        ("follow --table chat_intent_counts --landing ABSENT --warehouse ABSENT", "following chat_intent_counts needs"),
+        ("query --name recent_orders --input ABSENT --set size=3", "recent_orders has no parameter size; it has limit"),
+    ],
+)
+def test_an_expected_failure_is_one_line(spark, tmp_path, capsys, arguments, complaint):
+    assert main([str(tmp_path / "absent") if word == "ABSENT" else word for word in arguments.split()]) == 1
+    assert capsys.readouterr().err.startswith(f"storetally: {complaint}")

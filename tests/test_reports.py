@@ -6,14 +6,17 @@ from pathlib import Path
 
 import pytest
 
-from storetally.jobs.reports import CommentaryResult, daily_prompts, write_commentary, write_reports
+from storetally.jobs.daily import DailySources, run_daily
+from storetally.jobs.morning import NoRun, run_morning
+from storetally.jobs.reports import CommentaryResult, DailyTables, daily_prompts, write_commentary, write_reports
+from storetally.jobs.sales import read_product_sales
 from storetally.operators import reports
 from storetally.operators.commentary import LanguageModel
 from storetally.operators.documents import report_documents
 from storetally.shop import Shop
 from storetally.storage.exports import current_export
-from tests.records import ad, day, listing, order, reply, run
-from tests.support import tuples
+from tests.records import ad, day, item, listing, oms_order, order, reply, run
+from tests.support import assert_same_rows, tuples
 
 
 @pytest.fixture
@@ -26,6 +29,7 @@ def shop(spark, data_dir):
             run(3, "2024-03-03"),
         ],
         shop_orders=[order(1, 12_345)],
+        oms_orders=[oms_order(1, "a", item("tee"), on="2024-03-02", status=""), oms_order(2, "b", item("cap"))],
         ad_campaign_rows=[ad(n * 1000, 1, 2500, seq=n, run_id=1, campaign_name=f"캠페인{n}") for n in range(1, 6)],
         competitor_listings=[listing(1, "rival", "Tee & Cap")],
         model_replies=[reply(1, "2024-03-01", briefing), reply(2, "2024-03-01", {"highlight": "모자 인기"}, "rival")],
@@ -59,7 +63,7 @@ def test_the_latest_briefing_may_carry_older_commentary(shop):
 
 
 def test_every_day_gets_an_escaped_report_file(spark, shop, tmp_path):
-    write_reports(shop, tmp_path / "reports")
+    write_reports(DailyTables.computed(shop), tmp_path / "reports")
     files = {
         path.name: path.read_text("utf-8") for path in Path(current_export(spark, tmp_path / "reports")).glob("*.html")
     }
@@ -81,7 +85,8 @@ def test_a_long_campaign_table_continues_on_linked_pages(shop):
 
 
 def test_prompts_carry_the_whole_day(shop):
-    prompts = {(str(on), brand): prompt for on, _, brand, prompt in daily_prompts(shop).collect()}
+    composed = daily_prompts(DailyTables.computed(shop)).collect()
+    prompts = {(str(on), brand): prompt for on, _, brand, prompt in composed}
     assert sorted(prompts) == [("2024-03-01", ""), ("2024-03-01", "rival"), ("2024-03-02", "")]
     record = json.loads(prompts["2024-03-01", ""].rpartition("\n\n")[2])
     assert (len(record["campaigns"]), record["all_campaigns"]["spend"], record["shop_revenue"]) == (5, 15_000, 12_345)
@@ -97,7 +102,7 @@ def test_commentary_retries_and_later_asks_only_what_is_missing(shop, warehouse)
             raise TimeoutError("busy")
         return '{"overall_assessment": "first"}'
 
-    prompts = daily_prompts(shop)
+    prompts = daily_prompts(DailyTables.computed(shop))
     assert write_commentary(prompts, LanguageModel(flaky, first_pause_seconds=0), warehouse) == CommentaryResult(2, 1)
     assert tuples(warehouse["model_errors"].read(), "brand", "error") == [("rival", "TimeoutError: busy")]
     assert write_commentary(prompts, LanguageModel(lambda _: '{"gap": "second"}'), warehouse) == CommentaryResult(1, 0)
@@ -105,3 +110,25 @@ def test_commentary_retries_and_later_asks_only_what_is_missing(shop, warehouse)
     briefings = tuples(warehouse["briefing_analysis"].read(), "reply_id", "overall_assessment")
     assert briefings == [(1, "first"), (2, "first")]
     assert tuples(warehouse["competitor_analysis"].read(), "reply_id", "gap") == [(3, "second")]
+
+
+def test_stored_tables_tell_the_same_as_the_input(spark, shop, warehouse):
+    run_daily(DailySources.read(spark, shop.data_dir), warehouse)
+    stored, computed = DailyTables.stored(warehouse), DailyTables.computed(shop)
+    for name, table in vars(stored).items():
+        assert_same_rows(table, getattr(computed, name).select(*table.columns))
+    assert DailyTables.stored(warehouse, day("2024-03-02")).campaigns.isEmpty()
+
+
+def test_a_morning_takes_one_day_from_input_to_report_and_can_be_repeated(shop, warehouse, tmp_path):
+    model = LanguageModel(lambda _: '{"overall_assessment": "구매가 많았다"}')
+    first, second = (run_morning(shop.data_dir, warehouse, tmp_path, day("2024-03-02"), model) for _ in range(2))
+
+    assert len(first.tables) == 6 and (first.commentary.answered, second.commentary.answered) == (1, 0)
+    assert tuples(warehouse["daily_stats"].read(), "run_id") == [(2,)]
+    assert tuples(read_product_sales(warehouse), "order_no") == [("a",)]
+    (report,), (digest,) = Path(second.report).glob("*.html"), Path(second.digest).glob("*.json")
+    assert "구매가 많았다" in report.read_text("utf-8") and "4,000원" in json.loads(digest.read_text("utf-8"))["digest"]
+
+    with pytest.raises(NoRun):
+        run_morning(shop.data_dir, warehouse, tmp_path, day("2024-04-01"))
