@@ -18,7 +18,9 @@ from storetally.streaming import tables as streams
 @command("--feed", "--warehouse", one_of=["--input", "--landing"])
 def ingest_pages(spark: SparkSession, args: Namespace) -> dict:
     """Load one feed's API responses into a typed table and quarantine the broken ones."""
-    return {"rows": ingest.ingest_pages(responses_of(spark, args), args.feed, warehouse_of(spark, args)).count()}
+    warehouse = warehouse_of(spark, args)
+    table = ingest.ingest_pages(responses_of(spark, args), args.feed, warehouse)
+    return {"rows": table.count(), "quarantined": ingest.quarantine_table(warehouse, args.feed).read().count()}
 
 
 @command(

@@ -10,6 +10,7 @@ from storetally.operators.customers import CONTACTS
 from storetally.operators.fulfilment import flatten_order_items
 from storetally.sources import feeds, pages, schemas
 from storetally.storage.scratch import cached
+from storetally.storage.tables import StoredTable
 from storetally.storage.warehouse import Warehouse
 
 OMS_LINES = pages.OMS.with_fields(f"{schemas.OMS_HEADER}, {schemas.oms_sections(schemas.LINE_FIELDS)}")
@@ -41,10 +42,15 @@ INGESTS = {
 }
 
 
+def quarantine_table(warehouse: Warehouse, feed: str) -> StoredTable:
+    """The table with a feed's error and malformed responses."""
+    return warehouse[f"quarantined_{feed}_pages"]
+
+
 def ingest_pages(responses: DataFrame, feed: str, warehouse: Warehouse) -> DataFrame:
-    """Rebuild a feed's table and its ``quarantined_<feed>_pages`` from all its responses; returns the table."""
+    """Rebuild a feed's table and its :func:`quarantine_table` from all its responses; returns the table."""
     ingest = INGESTS[feed]
-    table, quarantine = warehouse[ingest.table], warehouse[f"quarantined_{feed}_pages"]
+    table, quarantine = warehouse[ingest.table], quarantine_table(warehouse, feed)
     with cached(pages.decode_pages(responses, ingest.feed)) as decoded:
         quarantine.replace(pages.quarantined_pages(decoded))
         table.replace(ingest.rows(decoded))

@@ -54,7 +54,10 @@ def load_workbooks(workbooks: DataFrame, warehouse: Warehouse) -> LoadResult:
     rows = decoded.where(F.col("problem").isNull())
     files = materialize(sales_lines.file_layouts(rows))
     outcomes = decoded.select("file_id", "file_name", "problem").distinct()
-    warehouse["workbook_report"].replace(outcomes.join(files.drop("header_row"), "file_id", "left"))
+    report = warehouse["workbook_report"]
+    report.replace(outcomes.join(files.drop("header_row"), "file_id", "left"))
+    if skipped := report.read().where(F.isnotnull("problem")).count():
+        log.warning("%d workbooks are missing or unreadable; workbook_report lists them", skipped)
     return _load(rows, files, warehouse)
 
 

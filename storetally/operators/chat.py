@@ -10,7 +10,8 @@ from storetally.functions.text import or_blank, strip
 from storetally.scaling.dedupe import drop_copies
 from storetally.scaling.joins import join_lookup
 from storetally.scaling.per_row import with_computed
-from storetally.scaling.sizes import measured
+from storetally.scaling.sizes import fits_broadcast, measured
+from storetally.storage.scratch import materialize
 
 SETUP, BLOCKED, EMPTY, ANSWER = "setup", "blocked", "empty", "answer"
 UNKNOWN_USER = "unknown"
@@ -54,6 +55,9 @@ def route_messages(questions: DataFrame, allowed_users: DataFrame) -> DataFrame:
     allowed = measured(allowed_users.select(strip("user_id").alias("user_id")).where("user_id != ''").distinct())
     if allowed.isEmpty():
         return questions.withColumn("route", F.lit(SETUP))
+    if not (questions.isStreaming or fits_broadcast(allowed)):
+        # Finding the busiest senders reads the questions once more, which should not decode them again.
+        questions = materialize(questions)
     checked = join_lookup(questions, allowed.withColumn("allowed", F.lit(True)), ["user_id"], "message_id", "left")
     route = F.when(F.col("allowed").isNull(), BLOCKED).when(F.col("utterance") == "", EMPTY).otherwise(ANSWER)
     return checked.select(*questions.columns, route.alias("route"))

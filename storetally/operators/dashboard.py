@@ -91,7 +91,7 @@ def _tier_pages(customers: DataFrame, tiers: DataFrame, entries_per_page: int) -
     tier = F.get(F.lit([search.tier for search in TIER_LISTS]), F.col("search_no") - 1)
     listed = search_customers(customers, TIER_LISTS, keep=ORDER_DATES).withColumn("tier", tier)
     # One row per tier, so safe to broadcast.
-    pages = paged(listed, "tier", row, "listed", entries_per_page).join(F.broadcast(tiers), "tier")
+    pages = paged({"listed": (listed, row)}, "tier", entries_per_page).join(F.broadcast(tiers), "tier")
 
     page = F.col("page")
     document = html.document(

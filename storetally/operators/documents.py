@@ -1,6 +1,7 @@
 """The daily report as an HTML document."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from storetally.operators.ads import CAMPAIGN_COLUMNS, by_spend, format_metrics
 from storetally.operators.competitors import SNAPSHOT_KEY
 from storetally.operators.daily import order_gap
 from storetally.operators.reports import describe, summary_line
-from storetally.scaling.per_row import with_computed
 from storetally.scaling.ranking import number_rows
 from storetally.storage.scratch import checkpoint
 
@@ -115,12 +115,22 @@ def _brand_block() -> Column:
     )
 
 
-def paged(ranked: DataFrame, key: str, entry: Column, name: str, entries_per_page: int) -> DataFrame:
-    """Cut each key's rows into pages by ``rank``, with their number in ``<name>`` and HTML in ``<name>_html``."""
+def paged(sections: Mapping[str, tuple[DataFrame, Column]], key: str, entries_per_page: int) -> DataFrame:
+    """Cut each key's entries into pages. A section is given as rows with a ``rank``, and the HTML of one row.
+
+    For each section a ``page`` has the number of its entries in ``<section>`` and their HTML in ``<section>_html``.
+    All sections meet in one shuffle by key and page, so a long document is spread over many tasks.
+    """
     page = (F.floor((F.col("rank") - 1) / entries_per_page) + 1).cast("int").alias("page")
-    entries = with_computed(ranked, "entry", entry).groupBy(key, page)
-    return entries.agg(
-        F.count("*").alias(name), F.array_join(collect_in_order("entry", "rank"), "\n").alias(f"{name}_html")
+    parts = (ranked.select(key, page, "rank", entry.alias(name)) for name, (ranked, entry) in sections.items())
+    entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return (
+        entries.repartition(key, "page")
+        .groupBy(key, "page")
+        .agg(
+            *(F.count(name).alias(name) for name in sections),
+            *(non_blank(F.array_join(collect_in_order(name, "rank"), "\n")).alias(f"{name}_html") for name in sections),
+        )
     )
 
 
@@ -139,20 +149,20 @@ def report_documents(
     """
     ranked = number_rows(checkpoint(campaigns.select(*CAMPAIGN_COLUMNS)), by_spend(), within=["report_date"])
     brands = number_rows(checkpoint(lists.join(analyses, SNAPSHOT_KEY, "full")), ["brand"], within=["report_date"])
-    campaign_pages = paged(format_metrics(ranked), "report_date", _campaign_row(), "campaigns", entries_per_page)
-    brand_pages = paged(brands, "report_date", _brand_block(), "brands", entries_per_page)
-    first_pages = stats.join(briefings, "report_date", "left").select(
-        "report_date", F.lit(1).alias("page"), _overview().alias("overview")
-    )
-    pages = checkpoint(first_pages.join(campaign_pages, PAGE_KEY, "full").join(brand_pages, PAGE_KEY, "full"))
+    sections = {
+        "overview": (stats.join(briefings, "report_date", "left").withColumn("rank", F.lit(1)), _overview()),
+        "campaigns": (format_metrics(ranked), _campaign_row()),
+        "brands": (brands, _brand_block()),
+    }
+    pages = checkpoint(paged(sections, "report_date", entries_per_page))
     # One row per report day, so safe to broadcast.
-    days = pages.groupBy("report_date").agg(F.max("page").alias("pages"), F.count("overview").alias("reported"))
+    days = pages.groupBy("report_date").agg(F.max("page").alias("pages"), F.sum("overview").alias("reported"))
     pages = pages.join(F.broadcast(days.where(F.col("reported") > 0)), "report_date")
 
     stem, page = render("report_{report_date}"), F.col("page")
     document = html.document(
         render("{report_date} 일일 보고서"),
-        "overview",
+        "overview_html",
         render(html.table("캠페인", CAMPAIGN_CELLS, "{campaigns_html}")),
         render("<h2>경쟁사</h2>{brands_html}"),
         html.next_page_link(stem, page, F.col("pages")),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetally.functions.dates import local_date
-from storetally.scaling.dedupe import first_per_key, latest_per_key
+from storetally.scaling.dedupe import latest_per_key
 from storetally.scaling.joins import join_lookup
 
 
@@ -22,8 +22,8 @@ def latest_runs(runs: DataFrame) -> DataFrame:
 
 def split_reruns(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each day's first run, and all the later ones."""
-    firsts = first_per_key(runs, ["report_date"], "run_id")
-    return firsts, runs.join(firsts.select("run_id"), "run_id", "left_anti")
+    marked = runs.withColumn("is_first", F.col("run_id") == F.min("run_id").over(Window.partitionBy("report_date")))
+    return marked.where("is_first").drop("is_first"), marked.where(~F.col("is_first")).drop("is_first")
 
 
 def fetched_by(rows: DataFrame, runs: DataFrame, salt_by: str) -> DataFrame:

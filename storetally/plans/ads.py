@@ -12,7 +12,10 @@ from storetally.storage.warehouse import Warehouse
 
 
 def campaign_day_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the campaigns of each day's first run, then let the reruns replace their days."""
+    """Store the campaigns of each day's first run, then let the reruns replace their days.
+
+    One row per campaign record with spend, read back from the table. A rerun that fetched nothing clears its day.
+    """
     warehouse, rows = Warehouse.temporary(spark), read_table(spark, data_dir, "ad_campaign_rows")
     for runs in split_reruns(read_table(spark, data_dir, "daily_runs")):
         replace_campaign_days(rows, runs, warehouse)
@@ -20,27 +23,42 @@ def campaign_day_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each campaign's funnel from impressions to purchases, with its returns."""
+    """Total each campaign's funnel from impressions to purchases, with its returns.
+
+    One row per campaign name over its lifetime, rated, to show where it loses its visitors.
+    """
     return ads.campaign_funnel(Shop(spark, data_dir).campaigns)
 
 
 def top_campaigns_per_day(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """Rank and rate each day's campaigns with the highest spend."""
+    """Rank and rate each day's campaigns with the highest spend.
+
+    One row per report day and rank. Digests and chat replies quote these.
+    """
     return ads.top_campaigns(Shop(spark, data_dir).campaigns, limit)
 
 
 def latest_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the latest day's campaign table as the report prints it."""
+    """Show the latest day's campaign table as the report prints it.
+
+    One row per campaign record of the latest day that has any, highest spend first.
+    """
     return ads.latest_campaigns(Shop(spark, data_dir).campaigns).select(
         "rank", "report_date", "campaign_name", "spend", "roas", "spend_text", "purchases_text", "cpa_text", "ctr_text"
     )
 
 
 def weekly_ad_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ad figures of the week so far for every report day."""
+    """List the ad figures of the week so far for every report day.
+
+    One row per report day and day since Monday. A Sunday stands alone, since it is reported in the next week.
+    """
     return ads.weekly_ad_trend(Shop(spark, data_dir).ad_days)
 
 
 def campaign_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each campaign's return on an extra won of daily spend."""
+    """Estimate each campaign's return on an extra won of daily spend.
+
+    One row per campaign with at least a week of varying spend. A good average return can hide a poor marginal one.
+    """
     return campaign_response(Shop(spark, data_dir).campaigns)

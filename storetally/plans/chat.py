@@ -20,40 +20,61 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_message_routing(spark: SparkSession, data_dir: str, rules: IntentRules = INTENT_RULES) -> DataFrame:
-    """Check each request's sender and label its intent by keyword."""
+    """Check each request's sender and label its intent by keyword.
+
+    One row per distinct message, with the ``route`` setup, blocked, empty or answer. Blocked senders are logged.
+    """
     routed = jobs.route_chat(Shop(spark, data_dir, intent_rules=rules), Warehouse.temporary(spark))
     return routed.select("message_id", "user_id", "utterance", "route", "intent")
 
 
 def message_period_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag each question with the year and season that it asks about."""
+    """Tag each question with the year and season that it asks about.
+
+    One row per distinct message, whoever sent it. Best-seller questions are answered for that period.
+    """
     return chat.tag_message_periods(_questions(spark, data_dir)).select("message_id", "year", "season", "period_label")
 
 
 def product_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each best-seller question with the top ten of its period."""
+    """Answer each best-seller question with the top ten of its period.
+
+    One row per question and rank. A period without sales gives one row of rank 0.
+    """
     shop = Shop(spark, data_dir)
     return answers.answer_product_questions(shop.questions, shop.table("stored_sales"))
 
 
 def metric_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer revenue and ad questions from the figures that were current when they were asked."""
+    """Answer revenue and ad questions from the figures that were current when they were asked.
+
+    One row per question, with the ``outcome`` direct, needs_model or no_data, and the age of the figures.
+    """
     shop = Shop(spark, data_dir)
     return answers.answer_metric_questions(shop.questions, shop.table("daily_runs"), shop.run_stats)
 
 
 def chat_reply_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the reply text for every question of an allowed user."""
+    """Write the reply text for every question of an allowed user.
+
+    One row per question, within the messenger's length limit. An open question gets the figures that bear on it.
+    """
     return jobs.answer_chat(Shop(spark, data_dir), Warehouse.temporary(spark))
 
 
 def chat_intent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the questions per day, route and intent."""
+    """Count the questions per day, route and intent.
+
+    One row per combination, each message counted once. The stream of that name keeps the same rows current.
+    """
     return chat.intent_counts(
         read_table(spark, data_dir, "chat_messages"), read_table(spark, data_dir, "allowed_users")
     )
 
 
 def chat_intent_model(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
-    """Learn intents from keyword-labelled questions and suggest one for every question."""
+    """Learn intents from keyword-labelled questions and suggest one for every question.
+
+    One row per non-empty question. Suggestions for the ``unlabelled`` ones show which keywords are missing.
+    """
     return suggest_intents(chat.classify_messages(_questions(spark, data_dir)), train_before)

@@ -11,7 +11,10 @@ from storetally.storage.warehouse import Warehouse
 
 
 def competitor_day_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the competitor lists of each day's first run, then let the reruns replace their days."""
+    """Store the competitor lists of each day's first run, then let the reruns replace their days.
+
+    One row per day, brand and place among five best sellers and three new products, read back from the table.
+    """
     warehouse, listings = Warehouse.temporary(spark), read_table(spark, data_dir, "competitor_listings")
     for runs in split_reruns(read_table(spark, data_dir, "daily_runs")):
         replace_competitor_days(listings, runs, warehouse)
@@ -19,17 +22,26 @@ def competitor_day_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def competitor_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each competitor's latest lists with that day's analysis."""
+    """Give each competitor's latest lists with that day's analysis.
+
+    One row per brand. Nothing is borrowed from another day, so a list may be empty and the analysis null.
+    """
     shop = Shop(spark, data_dir)
     return competitors.competitor_snapshot(shop.competitor_lists, shop.competitor_analyses)
 
 
 def competitor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each competitor's daily lists beside the shop's own figures."""
+    """Set each competitor's daily lists beside the shop's own figures.
+
+    One row per day and brand, with the lists as text. A language model is asked to comment on these.
+    """
     shop = Shop(spark, data_dir)
     return competitors.competitor_comparison(shop.competitor_lists, shop.daily_stats)
 
 
 def competitor_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the products that enter, leave or move in each competitor's best sellers."""
+    """Track the products that enter, leave or move in each competitor's best sellers.
+
+    One row per day, brand and product, against the brand's previous snapshot, with both ranks and prices.
+    """
     return competitors.list_changes(Shop(spark, data_dir).competitor_lists)

@@ -29,7 +29,10 @@ FIRST_LOAD_END = datetime(2025, 4, 1, tzinfo=UTC)
 
 
 def customer_summary_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the customer table from all orders: contacts, lifetime spend, first and last purchase, tiers."""
+    """Rebuild the customer table from all orders: contacts, lifetime spend, first and last purchase, tiers.
+
+    One row per customer, read back from the stored table. Lists, exports and the dashboard all start from it.
+    """
     warehouse = Warehouse.temporary(spark)
     jobs.rebuild_customers(read_table(spark, data_dir, "shop_orders"), warehouse)
     return warehouse["customer_summary"].read()
@@ -38,7 +41,11 @@ def customer_summary_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_corrections_merge(
     spark: SparkSession, data_dir: str, first_load_end: datetime = FIRST_LOAD_END
 ) -> DataFrame:
-    """Load the orders fetched up to a moment and merge the later ones, so each order counts once, as last edited."""
+    """Load the orders fetched up to a moment and merge the later ones, so each order counts once, as last edited.
+
+    One row per customer. A refund or a corrected phone arrives as a new version of an old order, which a plain
+    rebuild would count twice.
+    """
     warehouse, orders = Warehouse.temporary(spark), read_table(spark, data_dir, "shop_orders")
     jobs.merge_corrections(orders.where(F.col("fetched_at") < first_load_end), warehouse)
     jobs.merge_corrections(orders.where(F.col("fetched_at") >= first_load_end), warehouse)
@@ -46,54 +53,84 @@ def customer_corrections_merge(
 
 
 def customer_csv_export(spark: SparkSession, data_dir: str, search: CustomerSearch | None = None) -> DataFrame:
-    """Export the customer list for spreadsheet programs and read it back."""
+    """Export the customer list for spreadsheet programs and read it back.
+
+    One row per customer that the search finds, without the internal key, so two rows may be equal.
+    """
     return jobs.export_customers_csv(Shop(spark, data_dir).customers, scratch_folder(spark, "export"), search)
 
 
 def customer_dashboard_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the customer table and write its dashboard: an overview and the pages of every tier."""
+    """Rebuild the customer table and write its dashboard: an overview and the pages of every tier.
+
+    One row per HTML file. Staff can open the files in a browser, without any server.
+    """
     return jobs.write_dashboard(customer_summary_rebuild(spark, data_dir), scratch_folder(spark, "export"))
 
 
 def payment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the orders under each meaning of "paid", and the paid ones without a customer."""
+    """Count the orders under each meaning of "paid", and the paid ones without a customer.
+
+    One row. It explains why customer totals and daily revenue do not add up to the same figure.
+    """
     return customers.payment_coverage(read_table(spark, data_dir, "shop_orders"))
 
 
 def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each customer's paid orders as one list, in arrival order."""
+    """Give each customer's paid orders as one list, in arrival order.
+
+    One row per customer, for a detail page. The list is never cut, so the longest must fit in one task.
+    """
     return customers.order_history(Shop(spark, data_dir).purchases)
 
 
 def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each customer's paid orders as numbered rows, for histories too long for one list."""
+    """Give each customer's paid orders as numbered rows, for histories too long for one list.
+
+    One row per paid order. Even a customer with a third of all orders is numbered in parallel.
+    """
     return customers.order_sequence(Shop(spark, data_dir).purchases)
 
 
 def customer_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how customers divide over the spend tiers and the order-count tiers."""
+    """Show how customers divide over the spend tiers and the order-count tiers.
+
+    One row per tier, empty ones included, so a chart of it always has the same bars.
+    """
     return customers.tier_distribution(Shop(spark, data_dir).customers)
 
 
 def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the headline figures of the customer base."""
+    """Give the headline figures of the customer base.
+
+    One row: customers, revenue, mean spend, repeat buyers and top buyers, all 0 without customers.
+    """
     return customers.customer_kpis(Shop(spark, data_dir).customers)
 
 
 def customer_search(
     spark: SparkSession, data_dir: str, searches: Sequence[CustomerSearch] = SAVED_SEARCHES
 ) -> DataFrame:
-    """Run searches by tier and by a piece of name, phone or email, and number the hits."""
+    """Run searches by tier and by a piece of name, phone or email, and number the hits.
+
+    One row per search and hit, in the order of the search's view, with the phone formatted for display.
+    """
     return customer_lists.search_customers(Shop(spark, data_dir).customers, searches)
 
 
 def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all customers by lifetime spend."""
+    """Rank all customers by lifetime spend.
+
+    One row per customer, as the customer list shows them. Ties get different ranks, by customer key.
+    """
     return customer_lists.public_columns(customer_lists.rank_customers(Shop(spark, data_dir).customers))
 
 
 def customer_sorted_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each customer's position by number of orders, by latest purchase and by name."""
+    """Give each customer's position by number of orders, by latest purchase and by name.
+
+    One row per customer. With the positions at hand, a list can page through any order without sorting again.
+    """
     listed = Shop(spark, data_dir).customers.select("cust_key", "name", "total_amount", "order_count", "last_order")
     return customer_lists.with_positions(
         listed, {"count_rank": F.desc("order_count"), "recency_rank": F.desc("last_order"), "name_rank": F.asc("name")}
@@ -101,45 +138,71 @@ def customer_sorted_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_tier_migration(spark: SparkSession, data_dir: str, cutoff: date = YEAR_END) -> DataFrame:
-    """Show how customers have moved between spend tiers since a date."""
+    """Show how customers have moved between spend tiers since a date.
+
+    One row per pair of tiers, with the spend added since. Customers who had not bought by then come from ``new``.
+    """
     return customer_trends.tier_migration(Shop(spark, data_dir).purchases, cutoff)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each month's first-time buyers through the later months."""
+    """Follow each month's first-time buyers through the later months.
+
+    One row per cohort and later month in which any of them bought. It shows whether repeat buying improves.
+    """
     return customer_trends.cohort_retention(Shop(spark, data_dir).purchases)
 
 
 def customer_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each day's ad spend per new customer, and its revenue from new and returning ones."""
+    """Give each day's ad spend per new customer, and its revenue from new and returning ones.
+
+    One row per report day. A buyer is new on the date of their first order ever.
+    """
     shop = Shop(spark, data_dir)
     return customer_trends.acquisition_cost(shop.purchases, shop.ad_days)
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the orders that share a phone, email or member code into persons."""
+    """Link the orders that share a phone, email or member code into persons.
+
+    One row per paid order, with its person's totals. It mends the customers that a changed phone or a missing hyphen
+    splits in two.
+    """
     return identity_groups(Shop(spark, data_dir).purchases)
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small summary of each month's buyers, and estimate months, years and all time from those."""
+    """Store a small summary of each month's buyers, and estimate months, years and all time from those.
+
+    One row per period. Distinct counts do not add up across months, but the summaries can be combined.
+    """
     table = Warehouse.temporary(spark)["monthly_buyers"]
     table.upsert(sketches.monthly_buyer_summaries(Shop(spark, data_dir).purchases))
     return sketches.buyers_by_period(table.read())
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of lifetime spend, to check where the tiers are cut."""
+    """Estimate percentiles of lifetime spend, to check where the tiers are cut.
+
+    One row per percentile, for all customers and for each order-count tier. Each amount is a real customer's.
+    """
     return sketches.spend_quantiles(Shop(spark, data_dir).customers)
 
 
 def repeat_buyer_model(
     spark: SparkSession, data_dir: str, train_at: date = YEAR_END, score_at: date = QUARTER_END
 ) -> DataFrame:
-    """Score each customer's chance of buying again within 90 days, beside what then happened."""
+    """Score each customer's chance of buying again within 90 days, beside what then happened.
+
+    One row per customer known at ``score_at``. The model learns from the customers at ``train_at`` and sees no order
+    after ``score_at``.
+    """
     return score_repeat_buyers(Shop(spark, data_dir).purchases, train_at, score_at)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put customers into five learned segments."""
+    """Put customers into five learned segments.
+
+    One row per customer with a dated order. Unlike the tiers, the segments also weigh how recently one bought.
+    """
     return cluster_customers(Shop(spark, data_dir).customers)

@@ -16,14 +16,20 @@ AS_OF = date(2025, 7, 2)
 
 
 def daily_briefing_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job for every report day, filling all five of its tables, and return the stats."""
+    """Run the daily job for every report day, filling all five of its tables, and return the stats.
+
+    One row per report day, with the ad platform's figures beside the shop's real orders. A missing side gives zeros.
+    """
     warehouse = Warehouse.temporary(spark)
     jobs.run_daily(jobs.DailySources.read(spark, data_dir), warehouse)
     return warehouse["daily_stats"].read().drop("run_id", "ad_revenue", "has_shop", "created_at")
 
 
 def daily_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each day as its first run saw it, then let the reruns replace their days."""
+    """Store each day as its first run saw it, then let the reruns replace their days.
+
+    One row per report day, with only the orders that had arrived when its latest run started.
+    """
     warehouse, orders = Warehouse.temporary(spark), read_table(spark, data_dir, "shop_orders")
     for runs in split_reruns(read_table(spark, data_dir, "daily_runs")):
         jobs.apply_runs(runs, orders, warehouse)
@@ -33,7 +39,10 @@ def daily_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the days that had a run, then fill in the shop figures of the days that were missed."""
+    """Store the days that had a run, then fill in the shop figures of the days that were missed.
+
+    One row per calendar day from the first run to the last. A ``backfilled`` day has no ad figures.
+    """
     warehouse, shop = Warehouse.temporary(spark), Shop(spark, data_dir)
     jobs.upsert_daily_stats(shop.daily_stats, warehouse)
     jobs.backfill_daily_stats(shop.table("shop_orders"), warehouse)
@@ -42,27 +51,42 @@ def daily_stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_shop_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give orders, revenue and average order value for every local day."""
+    """Give orders, revenue and average order value for every local day.
+
+    One row per day with an order of positive amount, paid or not. A late order counts on its own day.
+    """
     return daily.daily_shop_stats(Shop(spark, data_dir).day_orders)
 
 
 def attribution_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each day's real orders with the purchases that the ad platform claims."""
+    """Compare each day's real orders with the purchases that the ad platform claims.
+
+    One row per report day with orders. A ``gap`` below zero means that the platform claims too many.
+    """
     return daily.attribution_gap(Shop(spark, data_dir).daily_stats)
 
 
 def late_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the orders that came after their day's run, to choose the days to rerun."""
+    """Find the orders that came after their day's run, to choose the days to rerun.
+
+    One row per report day, with the missed orders, their revenue and the longest delay.
+    """
     shop = Shop(spark, data_dir)
     return daily.late_orders(shop.table("daily_runs"), shop.day_orders)
 
 
 def recent_revenue_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the days with revenue among the latest seven report days."""
+    """List the days with revenue among the latest seven report days.
+
+    One row per such day. Each names the period that all seven cover, so an answer never claims a fuller week.
+    """
     return daily.recent_revenue_days(Shop(spark, data_dir).recent_stats(daily.RECENT_DAYS))
 
 
 def data_availability(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Report which sales are on hand and how fresh the daily figures are."""
+    """Report which sales are on hand and how fresh the daily figures are.
+
+    One row, for a health check. The figures are ``stale`` from two days before ``as_of``.
+    """
     sales, runs = read_table(spark, data_dir, "stored_sales"), read_table(spark, data_dir, "daily_runs")
     return daily.data_availability(sales, runs, as_of)

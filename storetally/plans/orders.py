@@ -18,28 +18,43 @@ EXPORT_FROM, EXPORT_TO = date(2025, 2, 1), date(2025, 6, 30)
 def order_lines_export(
     spark: SparkSession, data_dir: str, first: date = EXPORT_FROM, last: date = EXPORT_TO, tab: str | None = None
 ) -> DataFrame:
-    """Export the order lines of a date range as JSON and read them back."""
+    """Export the order lines of a date range as JSON and read them back.
+
+    One row per item of each order's latest version, for programs that cannot read nested orders.
+    """
     orders = read_oms_orders(spark, data_dir)
     return jobs.export_order_lines(orders, scratch_folder(spark, "export"), first, last, tab).rows
 
 
 def shipping_picking_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the picking list: every line awaiting shipment with its recipient."""
+    """Write the picking list: every line awaiting shipment with its recipient.
+
+    One row per line. The CSV files keep an order's lines together, so that it is packed in one go.
+    """
     return jobs.export_picking_list(read_oms_orders(spark, data_dir), scratch_folder(spark, "export")).rows
 
 
 def order_memo_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the orders with an active staff memo in full detail."""
+    """List the orders with an active staff memo in full detail.
+
+    One row per order, with its items and memos as lists, so staff can act on a note without looking anything up.
+    """
     return fulfilment.memo_order_details(read_table(spark, data_dir, "oms_orders"))
 
 
 def order_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count orders, lines and money under each status label."""
+    """Count orders, lines and money under each status label.
+
+    One row per label. Each order counts once, in its latest status; an unknown code is its own label.
+    """
     return fulfilment.status_summary(read_oms_orders(spark, data_dir, ["qty"]))
 
 
 def order_lines_by_tab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the current order lines into the order desk's status tabs."""
+    """Sort the current order lines into the order desk's status tabs.
+
+    One row per line of the orders that are being prepared, awaiting shipment, in transit, delivered or returned.
+    """
     lines = fulfilment.order_lines(read_oms_orders(spark, data_dir), STATUS_TABS, header=("status", "channel"))
     return lines.select(
         F.col("status").alias("tab"),
@@ -55,32 +70,50 @@ def order_lines_by_tab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def waiting_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the orders awaiting shipment with their lines and units."""
+    """List the orders awaiting shipment with their lines and units.
+
+    One row per order. The ``shipping_backlog`` stream keeps the same rows current.
+    """
     return fulfilment.waiting_orders(read_oms_orders(spark, data_dir, ["qty"]))
 
 
 def backlog_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the units awaiting shipment per product family."""
+    """Total the units awaiting shipment per product family.
+
+    One row per family, which is the start of a product name. Its oldest order shows what has been stuck longest.
+    """
     return fulfilment.backlog_by_family(Shop(spark, data_dir).waiting_lines)
 
 
 def backlog_top_families(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """Name the product families with the most units waiting, and the size of the backlog."""
+    """Name the product families with the most units waiting, and the size of the backlog.
+
+    One row per rank. This is the chat bot's answer to questions about shipping.
+    """
     return fulfilment.top_backlog_families(Shop(spark, data_dir).waiting_lines, limit)
 
 
 def recent_orders(spark: SparkSession, data_dir: str, limit: int = 1_000) -> DataFrame:
-    """List the most recent orders."""
+    """List the most recent orders.
+
+    One row per rank, newest first, each in its latest version. They are what the order desk works on.
+    """
     return fulfilment.recent_orders(read_oms_orders(spark, data_dir, ["qty"]), limit)
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total orders and amounts by sales channel and payment method."""
+    """Total orders and amounts by sales channel and payment method.
+
+    One row per channel and method. Where an order has several payments, the last that names a method counts.
+    """
     return fulfilment.payment_method_mix(read_table(spark, data_dir, "oms_orders"))
 
 
 def shop_oms_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the orders that the storefront and order management disagree on."""
+    """Flag the orders that the storefront and order management disagree on.
+
+    One row per order number on either side, with the ``outcome`` match, amount_differs, shop_only or oms_only.
+    """
     return fulfilment.reconcile_orders(
         read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "oms_orders")
     )

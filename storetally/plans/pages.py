@@ -20,14 +20,20 @@ EXPORT_TIME = datetime(2025, 7, 2, 9, 0)
 
 
 def shop_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the storefront's responses as files and load them into a typed order table."""
+    """Land the storefront's responses as files and load them into a typed order table.
+
+    One row per order on each page's latest good response. Rate limits are skipped and broken pages quarantined.
+    """
     landing = scratch_folder(spark, "landing")
     pages.land_pages(read_table(spark, data_dir, "api_pages").where(F.col("feed") == pages.SHOP.name), landing)
     return ingest_pages(pages.read_landed_pages(spark, landing), "shop", Warehouse.temporary(spark))
 
 
 def oms_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the order-management responses into a table of order lines."""
+    """Load the order-management responses into a table of order lines.
+
+    One row per item on each page's latest good response. Broken pages are quarantined and never stop the load.
+    """
     lines = ingest_pages(read_table(spark, data_dir, "api_pages"), "oms", Warehouse.temporary(spark))
     return lines.select(
         *feeds.ARRIVAL,
@@ -44,22 +50,34 @@ def oms_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_shipping_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the lines awaiting shipment straight from the order-management responses, before any extract."""
+    """List the lines awaiting shipment straight from the order-management responses, before any extract.
+
+    One row per line with its recipient, each order as the latest crawl saw it.
+    """
     return shipping_backlog(feeds.landed_oms_orders(read_table(spark, data_dir, "api_pages")))
 
 
 def ad_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the ad platform's responses into a table of typed figures."""
+    """Load the ad platform's responses into a table of typed figures.
+
+    One row per record with its funnel counts. The platform sends numbers as text, and unreadable ones become 0.
+    """
     return ingest_pages(read_table(spark, data_dir, "api_pages"), "ads", Warehouse.temporary(spark))
 
 
 def listing_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load competitor listing responses into a table of ranked products."""
+    """Load competitor listing responses into a table of ranked products.
+
+    One row per listed product, with its price and reviews. Broken pages are quarantined.
+    """
     return ingest_pages(read_table(spark, data_dir, "api_pages"), "listing", Warehouse.temporary(spark))
 
 
 def landed_ad_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each day's account row and spending campaigns straight from the latest landed responses."""
+    """Give each day's account row and spending campaigns straight from the latest landed responses.
+
+    One row per day and account or campaign. The platform restates figures, so only a day's latest crawl counts.
+    """
     decoded = pages.decode_pages(read_table(spark, data_dir, "api_pages"), pages.ADS)
     return ads.landed_ad_days(materialize(feeds.scan_ad_insights(decoded))).select(
         "report_date", "level", *feeds.ARRIVAL, "campaign_name", "spend", "roas", "purchases", "cpa"
@@ -67,7 +85,10 @@ def landed_ad_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the order crawls that lost pages, and where each must resume."""
+    """Find the order crawls that lost pages, and where each must resume.
+
+    One row per crawl of the storefront or order management. An incomplete one would understate every total.
+    """
     responses = read_table(spark, data_dir, "api_pages")
     shop, oms = (
         pages.decode_pages(responses, feed.with_fields("order_no: string")) for feed in (pages.SHOP, pages.OMS)
@@ -76,11 +97,17 @@ def crawl_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_json_export(spark: SparkSession, data_dir: str, run_time: datetime = EXPORT_TIME) -> DataFrame:
-    """Export the customers in the storefront's responses as JSON and read them back."""
+    """Export the customers in the storefront's responses as JSON and read them back.
+
+    One row per customer, highest spend first in the files, stamped with ``run_time``. A dashboard loads them.
+    """
     return export_customers_json(read_table(spark, data_dir, "api_pages"), scratch_folder(spark, "export"), run_time)
 
 
 def customer_update_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the customer table from the complete crawls and report the result in one row."""
+    """Update the customer table from the complete crawls and report the result in one row.
+
+    An incomplete crawl is rejected whole. A failed update leaves the earlier table, and two never run at once.
+    """
     result = update_customers(read_table(spark, data_dir, "api_pages"), Warehouse.temporary(spark))
     return spark.range(1).select(*(F.lit(value).cast("bigint").alias(name) for name, value in asdict(result).items()))

@@ -23,12 +23,18 @@ def _first_and_later(replies: DataFrame, kind: str, subject: Sequence[str]) -> t
 
 
 def model_reply_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the JSON object from each model reply, and mark those beyond repair."""
+    """Recover the JSON object from each model reply, and mark those beyond repair.
+
+    One row per reply, as ok, repaired or failed. Models often wrap the object in a code fence or in prose.
+    """
     return analyses.recover_replies(read_table(spark, data_dir, "model_replies"))
 
 
 def briefing_analysis_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each day's first briefing, then let the later replies replace it."""
+    """Store each day's first briefing, then let the later replies replace it.
+
+    One row per day, read back from the table. An unusable latest reply leaves the day's analysis empty.
+    """
     warehouse = Warehouse.temporary(spark)
     for replies in _first_and_later(read_table(spark, data_dir, "model_replies"), analyses.BRIEFING, ["report_date"]):
         daily_jobs.upsert_briefing_analyses(replies, warehouse)
@@ -36,7 +42,10 @@ def briefing_analysis_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def competitor_analysis_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the first analysis per day and brand, then let the later replies replace it."""
+    """Store the first analysis per day and brand, then let the later replies replace it.
+
+    One row per day and brand. An empty object replaces nothing, and an unusable reply gives a fixed fallback.
+    """
     warehouse, logged = Warehouse.temporary(spark), read_table(spark, data_dir, "model_replies")
     for replies in _first_and_later(logged, analyses.COMPETITOR, ["report_date", "brand"]):
         daily_jobs.upsert_competitor_analyses(replies, warehouse)
@@ -44,44 +53,68 @@ def competitor_analysis_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_analysis(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
-    """Give the model's whole briefing for a day, by default the latest."""
+    """Give the model's whole briefing for a day, by default the latest.
+
+    At most one row: the assessment with its trends, actions and suggestions.
+    """
     return analyses.latest_analysis(Shop(spark, data_dir).briefings, day)
 
 
 def analysis_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the single trends, actions, suggestions and benchmark products of all analyses."""
+    """List the single trends, actions, suggestions and benchmark products of all analyses.
+
+    One row per entry with its position, so that advice can be searched and counted across days.
+    """
     shop = Shop(spark, data_dir)
     return analyses.analysis_items(shop.briefings, shop.competitor_analyses)
 
 
 def analysis_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the record that a model comments on for each day, and read it back."""
+    """Export the record that a model comments on for each day, and read it back.
+
+    One row per report day: its figures, all its campaigns, the week so far, and the shop's orders if it had any.
+    """
     shop = Shop(spark, data_dir)
     return jobs.export_analysis_context(shop.daily_stats, shop.campaigns, scratch_folder(spark, "export"))
 
 
 def commentary_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compose the prompts that ask a model for each day's briefing and competitor commentary."""
+    """Compose the prompts that ask a model for each day's briefing and competitor commentary.
+
+    One row per day with ad spend or orders, and one per day and brand, to review or to send in a batch.
+    """
     return jobs.daily_prompts(jobs.DailyTables.computed(Shop(spark, data_dir)))
 
 
 def daily_summary_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each day in one line."""
+    """Sum up each day in one line.
+
+    One row per report day. The line rests on shop orders, else on ad purchases, else on clicks.
+    """
     return reports.daily_summary_lines(Shop(spark, data_dir).daily_stats)
 
 
 def daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compose each day's messenger digest."""
+    """Compose each day's messenger digest.
+
+    One row per report day: the text, and the figures, top campaigns and competitor highlight in it.
+    """
     shop = Shop(spark, data_dir)
     return reports.daily_digest(shop.daily_stats, shop.campaigns, shop.competitor_analyses)
 
 
 def latest_briefing(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Give the latest day's figures, their age and the latest commentary."""
+    """Give the latest day's figures, their age and the latest commentary.
+
+    At most one row. The commentary may be of another day, so both dates are shown.
+    """
     shop = Shop(spark, data_dir)
     return reports.latest_briefing(shop.recent_stats(1), shop.briefings, as_of)
 
 
 def daily_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write an HTML report for every day and return the documents."""
+    """Write an HTML report for every day and return the documents.
+
+    One row per file. A day with very many campaigns or brands continues on linked pages.
+    """
     return jobs.write_reports(jobs.DailyTables.computed(Shop(spark, data_dir)), scratch_folder(spark, "export"))

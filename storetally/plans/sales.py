@@ -19,28 +19,41 @@ WATCHED_KEYWORDS = ("", "denim", "티셔츠", "린넨%셔츠")
 
 
 def sales_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load spreadsheet exports of both layouts into one cleaned, deduplicated sales table."""
+    """Load spreadsheet exports of both layouts into one cleaned, deduplicated sales table.
+
+    One row per order, product and option, read back from the table. Exports overlap, and the first line wins.
+    """
     warehouse = Warehouse.temporary(spark)
     jobs.load_exports(read_table(spark, data_dir, "export_rows"), warehouse)
     return jobs.read_product_sales(warehouse)
 
 
 def sales_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load undecoded .xlsx exports into the sales table, skipping the unreadable ones."""
+    """Load undecoded .xlsx exports into the sales table, skipping the unreadable ones.
+
+    One row per order, product and option, by the same rules as :func:`sales_export_load`.
+    """
     warehouse = Warehouse.temporary(spark)
     jobs.load_workbooks(read_table(spark, data_dir, "export_workbooks"), warehouse)
     return jobs.read_product_sales(warehouse)
 
 
 def sales_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every exported row as invalid, duplicate or kept, per file and overall."""
+    """Account for every exported row as invalid, duplicate or kept, per file and overall.
+
+    One row per file and a total with a null ``file_id``. A duplicate is charged to the file whose line lost.
+    """
     rows = read_table(spark, data_dir, "export_rows")
     files = materialize(sales_lines.file_layouts(rows))
     return sales_lines.load_audit(sales_lines.typed_export_lines(rows, files), files)
 
 
 def sales_refresh_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the sales lines and replace each extracted day with its newest extract."""
+    """Store the sales lines and replace each extracted day with its newest extract.
+
+    One row per line of the refreshed table. Statuses change for days after an order, so days are extracted again.
+    Lines without a status or date are never replaced.
+    """
     warehouse = Warehouse.temporary(spark)
     jobs.overwrite_product_sales(read_table(spark, data_dir, "stored_sales"), warehouse)
     jobs.refresh_sales(read_oms_orders(spark, data_dir), warehouse)
@@ -48,31 +61,46 @@ def sales_refresh_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_all_time(spark: SparkSession, data_dir: str, limit: int = jobs.REPORTED_BEST_SELLERS) -> DataFrame:
-    """Rank the best sellers of all exports."""
+    """Rank the best sellers of all exports.
+
+    One row per rank by units, with orders, revenue and a name short enough for a report. Cancelled lines count.
+    """
     short_name = truncate_text(F.col("product"), 52).alias("short_name")
     best = products.top_products(Shop(spark, data_dir).export_sales, limit)
     return best.select("rank", "product", short_name, "total_qty", "order_count", "total_revenue")
 
 
 def top_products_per_year(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Rank each year's best sellers in the exports, beside the year's orders."""
+    """Rank each year's best sellers in the exports, beside the year's orders.
+
+    One row per year and rank. The orders are those of all products, which puts the units in proportion.
+    """
     short_name = truncate_text(F.col("product"), 48).alias("short_name")
     best = products.top_products_per_year(Shop(spark, data_dir).export_sales, limit)
     return best.select("year", "rank", "product", short_name, "total_qty", "year_orders")
 
 
 def monthly_quantity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out the exports' units by year and month."""
+    """Lay out the exports' units by year and month.
+
+    One row per year, to show the seasons at a glance. A month without lines is null rather than 0.
+    """
     return products.monthly_quantity_grid(Shop(spark, data_dir).export_sales)
 
 
 def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total every product of the stored sales."""
+    """Total every product of the stored sales.
+
+    One row per product name: units, distinct orders, revenue, and first and last sale.
+    """
     return products.product_totals(read_table(spark, data_dir, "stored_sales"))
 
 
 def top_products_by_season(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
-    """Rank the best sellers for every year and season, and across them."""
+    """Rank the best sellers for every year and season, and across them.
+
+    One row per year, season and rank, where either may be ``all``. These are all the lists that staff can ask for.
+    """
     sales = read_table(spark, data_dir, "stored_sales")
     return products.with_period_orders(products.period_best_sellers(sales, limit), sales).select(
         "year", "season", "rank", "product", "total_qty", "order_count", "total_revenue", "first_sale", "last_sale"
@@ -80,32 +108,50 @@ def top_products_by_season(spark: SparkSession, data_dir: str, limit: int = 20)
 
 
 def product_monthly_trend(spark: SparkSession, data_dir: str, keywords: Sequence[str] = WATCHED_KEYWORDS) -> DataFrame:
-    """Trace monthly units and orders for the products that match each keyword."""
+    """Trace monthly units and orders for the products that match each keyword.
+
+    One row per keyword and month. ``''`` is the whole range, case is ignored, and ``%`` and ``_`` are wildcards.
+    """
     return products.monthly_trend(read_table(spark, data_dir, "stored_sales"), keywords)
 
 
 def product_code_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total sales by product code, so that a renamed product counts as one."""
+    """Total sales by product code, so that a renamed product counts as one.
+
+    One row per code, under its best-selling name. Products without a code share ``''``.
+    """
     return products.product_code_totals(read_table(spark, data_dir, "stored_sales"))
 
 
 def refreshed_product_ranking(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
-    """Rank the best sellers after applying the order extracts, beside where they stood before."""
+    """Rank the best sellers after applying the order extracts, beside where they stood before.
+
+    One row per rank. The earlier units and rank are null for a product that only the extracts hold.
+    """
     stored = sales_lines.as_product_sales(read_table(spark, data_dir, "stored_sales"))
     extracted = sales_lines.oms_lines_to_sales(read_oms_orders(spark, data_dir))
     return products.ranking_movement(stored, sales_lines.apply_extracts(stored, extracted), limit)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """Find the products most often ordered with each product."""
+    """Find the products most often ordered with each product.
+
+    One row per product and companion, for planning bundles. Counts are exact, for orders of any size.
+    """
     return bought_together(read_table(spark, data_dir, "stored_sales"), limit)
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Find the products with at least a given share of a year's units, in bounded memory."""
+    """Find the products with at least a given share of a year's units, in bounded memory.
+
+    One row per year and product. None at that share is missed, and a few just below it may appear.
+    """
     return sketches.best_sellers(read_table(spark, data_dir, "stored_sales"), share)
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each product's units for the latest month from the months before it."""
+    """Forecast each product's units for the latest month from the months before it.
+
+    One row per product sold in the year before that month, with the real units to judge the forecast by.
+    """
     return forecast_demand(read_table(spark, data_dir, "stored_sales"))

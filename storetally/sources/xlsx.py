@@ -14,6 +14,8 @@ import pyarrow as pa
 SERIAL_EPOCH = date(1899, 12, 30)
 MAX_COLUMNS = 16_384
 ROWS_PER_BATCH = 10_000
+# Parsing a part in one piece is faster, but its tree takes many times the size of the text.
+STREAM_FROM_BYTES = 2**20
 UNREADABLE = (
     ArithmeticError,
     BadZipFile,
@@ -39,6 +41,9 @@ Cells = list[str | None]
 
 
 def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
+    if archive.getinfo(part).file_size < STREAM_FROM_BYTES:
+        yield from fromstring(archive.read(part)).iter(tag)
+        return
     with archive.open(part) as stream:
         for _, element in iterparse(stream):
             if element.tag == tag:

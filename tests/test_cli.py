@@ -54,7 +54,7 @@ def test_customer_commands(cli):
 
 
 def test_page_commands(cli):
-    assert cli("ingest-pages --feed shop --input IN --warehouse STORE") == {"rows": 1}
+    assert cli("ingest-pages --feed shop --input IN --warehouse STORE") == {"rows": 1, "quarantined": 0}
     assert cli("update-customers --input IN --warehouse STORE --lease-hours 0.5")["total_amount"] == 1_000
     status = cli("status --warehouse STORE")
     assert (status["customer_update"]["result"]["customers"], status["unused"]) == (1, [])

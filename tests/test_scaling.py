@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storetally.operators import daily, products
+from storetally.operators.documents import paged
 from storetally.plans import customers, orders
 from storetally.scaling.components import connected_components
 from storetally.scaling.dedupe import first_per_key, latest_per_key
@@ -56,6 +57,14 @@ def test_row_numbers_restart_for_each_group(skewed, as_if_large):
     assert all(rank == (1 if key else number // 3 + 1) for number, key, rank in numbered.collect())
 
 
+def test_the_pages_of_one_long_document_are_built_in_many_tasks(skewed, as_if_large):
+    entries = skewed.select((F.col("id") < 0).alias("day"), (F.col("id") + 1).alias("rank"))
+    sections = {"heading": (entries.where("rank = 1"), F.lit("title")), "body": (entries, F.col("rank").cast("string"))}
+    pages = paged(sections, "day", 100)
+    assert tuples(pages.where("page <= 2"), "page", "heading_html", "body") == [(1, "title", 100), (2, None, 100)]
+    assert largest_task_share(pages) < 0.25
+
+
 def test_top_lists_are_cut_before_the_shuffle(skewed):
     per_group = top_per_group(skewed, ["key"], [F.desc("id")], 2)
     assert "row_number(), 2, Partial" in physical_plan(per_group)
