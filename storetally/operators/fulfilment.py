@@ -121,11 +121,16 @@ def shipping_backlog(orders: DataFrame, first: date | None = None, last: date |
     return lines.select("order_no", "line_no", *(name for name in lines.columns[1:] if name != "line_no"))
 
 
-def waiting_lines(orders: DataFrame) -> DataFrame:
-    """The product and quantity of each line awaiting shipment."""
+def product_lines(orders: DataFrame, where: Column | None = None) -> DataFrame:
+    """The product and quantity of each line of the current orders, or of those that meet a condition."""
     item = F.col("item")
-    waiting = current_orders(orders, [_order_day(), _items()], _is_waiting())
-    return _to_lines(waiting, or_blank(item["prod_name"]).alias("product"), item_qty(item).alias("qty"))
+    current = current_orders(orders, [_order_day(), _items()], where)
+    return _to_lines(current, or_blank(item["prod_name"]).alias("product"), item_qty(item).alias("qty"))
+
+
+def waiting_lines(orders: DataFrame) -> DataFrame:
+    """The :func:`product_lines` that await shipment."""
+    return product_lines(orders, _is_waiting())
 
 
 def line_counts() -> list[Column]:

@@ -1,0 +1,79 @@
+"""What the plain best-seller lists hide: which products come back, which variants sell, and who buys them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.numbers import or_zero
+from storetally.functions.orders import status_label
+from storetally.functions.text import strip
+from storetally.operators.customers import customer_summary
+from storetally.operators.products import best_first
+from storetally.scaling.dedupe import latest_per_key
+from storetally.scaling.joins import join_lookup
+from storetally.scaling.ranking import top_per_group
+from storetally.scaling.sizes import measured
+from storetally.storage.scratch import materialize
+
+# The status labels of a sale that was called off before shipping, and of one that came back.
+CANCELLED, RETURNED = ("취소",), ("반품", "환불")
+
+# Options read "key:value, key:value". A comma separates two only if another key follows, since values may hold commas.
+OPTION_SEPARATOR = r", (?=[^:,]*:)"
+
+
+def return_rates(sales: DataFrame) -> DataFrame:
+    """Each product's cancelled and returned units, and the ``net_revenue`` that is left without them.
+
+    Only lines with a positive quantity count. ``return_rate`` is the returned share of the units that were
+    not cancelled, and null without any. A partial cancellation or return does not say which lines it
+    concerns, so those lines count as sold.
+    """
+    label, qty = F.col("label"), F.col("qty")
+
+    def total(value: Column, condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, value)))
+
+    lines = sales.where(qty > 0).withColumn("label", status_label(F.col("status")))
+    totals = lines.groupBy("product").agg(
+        F.sum(qty).alias("ordered_qty"),
+        total(qty, label.isin(*CANCELLED)).alias("cancelled_qty"),
+        total(qty, label.isin(*RETURNED)).alias("returned_qty"),
+        total(qty * F.col("price"), ~label.isin(*CANCELLED, *RETURNED)).alias("net_revenue"),
+    )
+    return totals.withColumn("return_rate", F.try_divide("returned_qty", F.col("ordered_qty") - F.col("cancelled_qty")))
+
+
+def option_mix(sales: DataFrame) -> DataFrame:
+    """The units of each product per ``option`` and ``value``, such as size M, and their ``share`` of that option.
+
+    Only lines with a positive quantity count, and text without a key is left out. Lines are summed per
+    variant first, so each distinct option text of a product is split once.
+    """
+    variants = sales.where(F.col("qty") > 0).groupBy("product", "option_name").agg(F.sum("qty").alias("qty"))
+    pairs = variants.withColumn("pair", F.explode(F.split("option_name", OPTION_SEPARATOR)))
+    parts = F.split("pair", ":", 2)
+    values = materialize(
+        pairs.where(F.col("pair").contains(":"))
+        .groupBy("product", strip(parts[0]).alias("option"), strip(parts[1]).alias("value"))
+        .agg(F.sum("qty").alias("total_qty"))
+    )
+    # A free-text option has any number of values, so its total is joined back rather than taken from a window.
+    key = ["product", "option"]
+    options = measured(values.groupBy(*key).agg(F.sum("total_qty").alias("option_qty"), F.count("*").alias("values")))
+    shares = join_lookup(values, options, key, "value", frequency="values")
+    return shares.select(*values.columns, (F.col("total_qty") / F.col("option_qty")).alias("share"))
+
+
+def tier_best_sellers(bought: DataFrame, lines: DataFrame, limit: int = 10) -> DataFrame:
+    """The products that the customers of each spend tier buy most.
+
+    ``bought`` comes from :func:`~.customers.purchases` and ``lines`` from :func:`~.fulfilment.product_lines`.
+    The storefront knows who placed an order and order management what was in it. An order belongs to the
+    customer of its latest paid row, and one that either side lacks is left out.
+    """
+    tiers = measured(customer_summary(bought).select("cust_key", "amount_tier", "order_count"))
+    numbered = bought.where(F.col("order_no") != "").select("order_no", "seq", "cust_key")
+    owners = latest_per_key(numbered, ["order_no"], "seq")
+    owned = join_lookup(lines.join(owners, "order_no"), tiers, ["cust_key"], "order_no", frequency="order_count")
+    totals = owned.groupBy("amount_tier", "product").agg(F.sum("qty").alias("total_qty"))
+    return top_per_group(totals, ["amount_tier"], best_first(), limit)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from storetally.functions.text import truncate_text
 from storetally.jobs import sales as jobs
 from storetally.models.demand import forecast_demand
-from storetally.operators import products, sales_lines, sketches
+from storetally.operators import merchandising, products, sales_lines, sketches
 from storetally.operators.baskets import bought_together
+from storetally.operators.fulfilment import product_lines
 from storetally.shop import Shop
 from storetally.sources.tables import read_oms_orders, read_table
 from storetally.storage.scratch import materialize
@@ -141,6 +142,31 @@ def products_bought_together(spark: SparkSession, data_dir: str, limit: int = 5)
     return bought_together(read_table(spark, data_dir, "stored_sales"), limit)
 
 
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each product's cancelled and returned units, and its revenue without them.
+
+    One row per product. The rankings count every line, so a best seller may be one that mostly comes back.
+    """
+    return merchandising.return_rates(read_table(spark, data_dir, "stored_sales"))
+
+
+def product_option_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each product's units by size, colour and any other option.
+
+    One row per product, option and value. The shares are the proportions in which to reorder.
+    """
+    return merchandising.option_mix(read_table(spark, data_dir, "stored_sales"))
+
+
+def tier_best_sellers(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """Rank the products that the customers of each spend tier buy.
+
+    One row per tier and rank, to choose what to offer a tier that has been exported for a campaign.
+    """
+    lines = product_lines(read_oms_orders(spark, data_dir, ["prod_name", "qty"]))
+    return merchandising.tier_best_sellers(Shop(spark, data_dir).purchases, lines, limit)
+
+
 def approx_best_sellers(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Find the products with at least a given share of a year's units, in bounded memory.
 

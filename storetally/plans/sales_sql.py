@@ -1,6 +1,7 @@
 """The results of the product sales queries in DuckDB SQL."""
 
-from storetally.plans.shared_sql import OMS_ROWS, SEASON, options, real_date, shortened, strip
+from storetally.plans.orders_sql import CURRENT_ORDERS
+from storetally.plans.shared_sql import CUSTOMERS, OMS_ROWS, SEASON, options, real_date, shortened, strip
 
 PRODUCT_CODE = r"regexp_extract(product, '\[([A-Z][A-Z][\pL\pN_]*)\]', 1)"
 SALES_COLUMNS = f"""order_no, order_date, year(order_date)::INT AS year, month(order_date)::INT AS month,
@@ -136,3 +137,35 @@ SELECT a.product, row_number() OVER (PARTITION BY a.product ORDER BY count(*) DE
     b.product AS companion, count(*) AS shared_orders, a.product_orders, count(*) / a.product_orders AS share
 FROM items a JOIN items b ON a.order_no = b.order_no AND a.product <> b.product
 GROUP BY a.product, b.product, a.product_orders QUALIFY rank <= 5"""
+
+PRODUCT_RETURN_RATES = """
+WITH lines AS (
+    SELECT *, status IN ('취소', 'OSS06') AS cancelled, status IN ('반품', '환불', 'OSS08', 'OSS09') AS returned
+    FROM stored_sales WHERE qty > 0
+)
+SELECT product, sum(qty)::BIGINT AS ordered_qty, sum(if(cancelled, qty, 0))::BIGINT AS cancelled_qty,
+    sum(if(returned, qty, 0))::BIGINT AS returned_qty,
+    sum(if(cancelled OR returned, 0, qty * price))::BIGINT AS net_revenue,
+    returned_qty / nullif(ordered_qty - cancelled_qty, 0) AS return_rate
+FROM lines GROUP BY product"""
+
+PRODUCT_OPTION_MIX = rf"""
+WITH pairs AS (
+    SELECT product, qty,
+        unnest(string_split(regexp_replace(option_name, ', ([^:,]*:)', chr(31) || '\1', 'g'), chr(31))) AS pair
+    FROM stored_sales WHERE qty > 0
+), totals AS (
+    SELECT product, {strip("split_part(pair, ':', 1)")} AS option, {strip("pair[strpos(pair, ':') + 1:]")} AS value,
+        sum(qty)::BIGINT AS total_qty
+    FROM pairs WHERE contains(pair, ':') GROUP BY ALL
+)
+SELECT *, total_qty / sum(total_qty) OVER (PARTITION BY product, option) AS share FROM totals"""
+
+TIER_BEST_SELLERS = f"""
+WITH {CUSTOMERS}, {CURRENT_ORDERS}, owners AS (
+    SELECT order_no, arg_max(cust_key, seq) AS cust_key FROM purchases WHERE order_no <> '' GROUP BY order_no
+)
+SELECT amount_tier, row_number() OVER (PARTITION BY amount_tier ORDER BY sum(qty) DESC, product)::INT AS rank,
+    product, sum(qty)::BIGINT AS total_qty
+FROM lines JOIN owners USING (order_no) JOIN customers USING (cust_key)
+GROUP BY amount_tier, product QUALIFY rank <= 10"""
