@@ -21,7 +21,7 @@ COMMANDS = [
 ]
 
 # Failures that the message alone explains; any other ends with its traceback.
-EXPECTED_FAILURES = (AlreadyRunning, FileNotFoundError, NoExports, NoRun, UsageError)
+EXPECTED_FAILURES = (AlreadyRunning, FileExistsError, FileNotFoundError, NoExports, NoRun, UsageError)
 
 
 def build_parser() -> ArgumentParser:

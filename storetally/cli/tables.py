@@ -23,6 +23,12 @@ def ingest_pages(spark: SparkSession, args: Namespace) -> dict:
     return {"rows": table.count(), "quarantined": ingest.quarantine_table(warehouse, args.feed).read().count()}
 
 
+@command("--output", one_of=["--input", "--landing"])
+def stage_orders(spark: SparkSession, args: Namespace) -> dict:
+    """Turn the complete order crawls into the shop_orders and oms_orders tables of a new input folder."""
+    return ingest.stage_orders(responses_of(spark, args), args.output)
+
+
 @command(
     "--table",
     "--landing",

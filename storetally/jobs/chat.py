@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from storetally.functions.text import render, strip, truncate_text
 from storetally.operators import answers, chat_replies
 from storetally.operators.ads import campaign_figures
-from storetally.operators.chat import ANSWER, UNKNOWN_USER, blocked_senders, classify_messages
+from storetally.operators.chat import UNKNOWN_USER, allowed_route, blocked_senders, classify_messages
 from storetally.operators.commentary import QUESTION_PROMPT, LanguageModel, ask_model
 from storetally.shop import Shop
 from storetally.storage.scratch import materialize
@@ -48,9 +48,8 @@ def answer_questions(
             "received_at": F.lit(asked_at),
             "user_id": F.lit(UNKNOWN_USER),
             "utterance": strip("raw_text"),
-            "route": F.lit(ANSWER),
         }
-    )
+    ).withColumn("route", allowed_route())
     return _replies(shop, classify_messages(routed, shop.intent_rules), model).drop("user_id")
 
 

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from storetally.functions.dates import SHOP_TIME_ZONE
 from storetally.operators import corrections
-from storetally.operators.crawls import crawl_completeness
+from storetally.operators.crawls import crawl_completeness, of_complete_crawls
 from storetally.operators.customer_lists import CustomerSearch, public_columns, sort_customers
 from storetally.operators.customers import customer_kpis, customer_summary, purchases
 from storetally.operators.dashboard import dashboard_documents
-from storetally.scaling.joins import join_lookup
 from storetally.sources.feeds import scan_shop_orders
 from storetally.sources.pages import SHOP, count_records, decode_pages, quarantined_pages
 from storetally.storage import exports
@@ -84,7 +83,7 @@ def _store_complete_crawls(decoded: DataFrame, warehouse: Warehouse, tz: str) ->
     if not used:
         return UpdateResult(used, rejected)
 
-    accepted = join_lookup(decoded, crawls.where(complete), ["crawl_id"], "page_id", "left_semi", frequency="good")
+    accepted = of_complete_crawls(decoded, crawls, "page_id")
     table = warehouse["customer_summary"]
     table.replace(customer_summary(purchases(scan_shop_orders(accepted), tz)))
     stored = customer_kpis(table.read()).first()

@@ -6,14 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storetally.operators.crawls import crawl_completeness, of_complete_crawls
 from storetally.operators.customers import CONTACTS
 from storetally.operators.fulfilment import flatten_order_items
 from storetally.sources import feeds, pages, schemas
-from storetally.storage.scratch import cached
+from storetally.sources.tables import has_table, read_table, table_path
+from storetally.storage.scratch import cached, materialize
 from storetally.storage.tables import StoredTable
 from storetally.storage.warehouse import Warehouse
 
 OMS_LINES = pages.OMS.with_fields(f"{schemas.OMS_HEADER}, {schemas.oms_sections(schemas.LINE_FIELDS)}")
+# The input tables that can be made from responses, and their feeds.
+ORDER_FEEDS = {"shop_orders": pages.SHOP, "oms_orders": pages.OMS}
 
 
 @dataclass(frozen=True)
@@ -55,3 +59,28 @@ def ingest_pages(responses: DataFrame, feed: str, warehouse: Warehouse) -> DataF
         quarantine.replace(pages.quarantined_pages(decoded))
         table.replace(ingest.rows(decoded))
     return table.read()
+
+
+def landed_orders(responses: DataFrame, name: str) -> DataFrame:
+    """The ``shop_orders`` or ``oms_orders`` input table, made from that feed's complete crawls.
+
+    Each order-management crawl becomes an extract. An incomplete one would wipe out the lines that it missed.
+    """
+    decoded = materialize(pages.decode_pages(responses, ORDER_FEEDS[name]))
+    orders = of_complete_crawls(pages.numbered_records(decoded), materialize(crawl_completeness(decoded)), "seq")
+    if name == "oms_orders":
+        orders = orders.where(F.isnotnull("order_no")).withColumnRenamed("crawl_id", "extract_id")
+    return orders.select(*schemas.table_schema(name).names)
+
+
+def stage_orders(responses: DataFrame, data_dir: str) -> dict[str, int]:
+    """Write both :func:`landed_orders` tables for the other jobs to read; returns their row counts.
+
+    Input tables are never overwritten: raises ``FileExistsError`` if the folder has either already.
+    """
+    spark = responses.sparkSession
+    if present := [name for name in ORDER_FEEDS if has_table(spark, data_dir, name)]:
+        raise FileExistsError(f"{data_dir} already holds {' and '.join(present)}; choose a new folder")
+    for name in ORDER_FEEDS:
+        landed_orders(responses, name).write.parquet(table_path(data_dir, name))
+    return {name: read_table(spark, data_dir, name).count() for name in ORDER_FEEDS}

@@ -50,6 +50,11 @@ def classify_messages(questions: DataFrame, rules: IntentRules = INTENT_RULES) -
     return with_computed(questions, "intent", classify_intent(F.col("utterance"), rules))
 
 
+def allowed_route() -> Column:
+    """The route of a question whose sender may be answered."""
+    return F.when(F.col("utterance") == "", EMPTY).otherwise(ANSWER)
+
+
 def route_messages(questions: DataFrame, allowed_users: DataFrame) -> DataFrame:
     """Add each question's ``route``: setup while nobody is allowed yet, else blocked, empty or answer."""
     allowed = measured(allowed_users.select(strip("user_id").alias("user_id")).where("user_id != ''").distinct())
@@ -59,7 +64,7 @@ def route_messages(questions: DataFrame, allowed_users: DataFrame) -> DataFrame:
         # Finding the busiest senders reads the questions once more, which should not decode them again.
         questions = materialize(questions)
     checked = join_lookup(questions, allowed.withColumn("allowed", F.lit(True)), ["user_id"], "message_id", "left")
-    route = F.when(F.col("allowed").isNull(), BLOCKED).when(F.col("utterance") == "", EMPTY).otherwise(ANSWER)
+    route = F.when(F.col("allowed").isNull(), BLOCKED).otherwise(allowed_route())
     return checked.select(*questions.columns, route.alias("route"))
 
 

@@ -11,6 +11,7 @@ from storetally.functions.products import listed_product
 from storetally.functions.text import non_blank, render
 from storetally.operators.runs import fetched_by, on_day
 from storetally.scaling.dedupe import latest_per_key
+from storetally.storage.scratch import materialize
 
 BEST_SELLERS_KEPT = 5
 NEW_PRODUCTS_KEPT = 3
@@ -64,8 +65,10 @@ def has_products() -> Column:
 def competitor_snapshot(lists: DataFrame, analyses: DataFrame, day: date | None = None) -> DataFrame:
     """Each brand's lists on a day, by default its latest with products, and that day's analysis if any."""
     listed = lists.where(has_products())
-    chosen = latest_per_key(listed, ["brand"], "report_date") if day is None else on_day(listed, day)
-    return chosen.join(analyses, SNAPSHOT_KEY, "left").select(
+    chosen = materialize(latest_per_key(listed, ["brand"], "report_date") if day is None else on_day(listed, day))
+    # Spark moves a semi join below the decoding of the replies, so those of other days are never parsed.
+    wanted = analyses.join(chosen, SNAPSHOT_KEY, "left_semi")
+    return chosen.join(wanted, SNAPSHOT_KEY, "left").select(
         "brand", "report_date", "best_sellers", "new_products", "highlight", "strength", "gap", "immediate_action"
     )
 

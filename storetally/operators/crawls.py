@@ -45,6 +45,11 @@ def crawl_completeness(decoded: DataFrame) -> DataFrame:
     )
 
 
+def of_complete_crawls(rows: DataFrame, crawls: DataFrame, salt_by: str) -> DataFrame:
+    """The rows of one feed whose crawl :func:`crawl_completeness` found complete."""
+    return join_lookup(rows, crawls.where("complete"), ["crawl_id"], salt_by, "left_semi", frequency="good")
+
+
 def _first_gaps(fetched: DataFrame) -> DataFrame:
     """Each crawl's distinct pages and its lowest index without one, which is 0 or follows a fetched page."""
     marks = fetched.select(*CRAWL_KEY, F.posexplode(F.array("index", F.col("index") + 1, F.lit(0))))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storetally.functions.text import ascii_digits
+from storetally.functions.text import ascii_digits, or_blank
 from storetally.scaling.components import connected_components
 from storetally.scaling.joins import join_lookup
 from storetally.scaling.sizes import measured
@@ -20,20 +20,13 @@ def identity_groups(bought: DataFrame) -> DataFrame:
     nothing. Each purchase gets its group's lowest ``seq`` as ``group_id``, and the group's totals.
     Purchases with equal contacts form one profile, so the graph has a node per profile, not per order.
     """
-    has_phone = F.col("phone").rlike("[1-9]")
-    rows = bought.where((F.col("member_code") != "") | (F.col("email") != "") | has_phone).select(
-        "seq",
-        "amount",
-        "cust_key",
-        F.when(has_phone, ascii_digits("phone")).otherwise("").alias("phone"),
-        F.lower("email").alias("email"),
-        "member_code",
-    )
+    digits = F.when(F.col("phone").rlike("[1-9]"), ascii_digits("phone"))
+    rows = bought.withColumns({"phone": or_blank(digits), "email": F.lower("email")}).select("seq", "amount", *PROFILE)
     profiles = materialize(
         rows.groupBy(*PROFILE).agg(
             F.min("seq").alias("node"), F.count("*").alias("orders"), F.sum("amount").alias("amount")
         )
-    )
+    ).where(F.concat(*IDENTIFIERS) != "")
 
     components = connected_components(_links(profiles))
     linked = profiles.drop(*IDENTIFIERS).join(components, "node")

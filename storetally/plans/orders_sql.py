@@ -53,8 +53,7 @@ WITH {CURRENT_ORDERS}, noted AS (
     SELECT *, [m FOR m IN order_memos IF m.is_del IS DISTINCT FROM 'Y'] AS active FROM current_orders
 )
 SELECT order_no, ordered_at, orderer, coalesce(orderer_call, '') AS orderer_call, {STATUS_LABEL} AS status_label,
-    channel,
-    paid, goods, delivery_fee, discount, pay_method, coalesce(delivery.receiver_name, '') AS receiver,
+    channel, paid, goods, delivery_fee, discount, pay_method, coalesce(delivery.receiver_name, '') AS receiver,
     coalesce(delivery.receiver_call, '') AS receiver_call, coalesce(delivery.zipcode, '') AS zipcode,
     {DELIVERY_ADDRESS} AS address, coalesce(delivery.memo, '') AS delivery_memo,
     [struct_pack(

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetally.jobs.customers import export_customers_json, update_customers
-from storetally.jobs.ingest import ingest_pages
+from storetally.jobs.ingest import ingest_pages, landed_orders
+from storetally.jobs.sales import read_product_sales, refresh_sales
 from storetally.operators import ads
 from storetally.operators.crawls import crawl_completeness
 from storetally.operators.fulfilment import shipping_backlog
@@ -57,6 +58,16 @@ def landed_shipping_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipping_backlog(feeds.landed_oms_orders(read_table(spark, data_dir, "api_pages")))
 
 
+def landed_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the sales table straight from the order-management responses, each complete crawl as one extract.
+
+    One row per stored line. A day holds the lines of its latest complete crawl.
+    """
+    warehouse = Warehouse.temporary(spark)
+    refresh_sales(landed_orders(read_table(spark, data_dir, "api_pages"), "oms_orders"), warehouse)
+    return read_product_sales(warehouse)
+
+
 def ad_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ad platform's responses into a table of typed figures.
 

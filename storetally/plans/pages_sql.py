@@ -1,5 +1,6 @@
 """The results of the queries over landed responses in DuckDB SQL."""
 
+from storetally.plans.sales_sql import SALES_COLUMNS
 from storetally.plans.shared_sql import (
     ad_figures,
     customers_of,
@@ -107,6 +108,15 @@ SELECT order_no, line_no, order_date, channel, coalesce(record ->> 'ordererName'
 FROM (SELECT *, record -> '$.orderDeliveryList[0]' AS delivery FROM lines)
 WHERE is_current AND status = 'OSS02' AND order_no <> ''"""
 
+LANDED_SALES_REFRESH = f"""
+WITH {RECORDS}, {LANDED_LINES}, {CRAWLS}, extracted AS (
+    SELECT * REPLACE ({real_date("order_date")} AS order_date) FROM lines
+    WHERE (record ->> 'orderNo') IS NOT NULL
+        AND crawl_id IN (SELECT crawl_id FROM crawls WHERE feed = 'oms' AND complete)
+)
+SELECT {SALES_COLUMNS} FROM extracted
+QUALIFY status = '' OR order_date IS NULL OR crawl_id = max(crawl_id) OVER (PARTITION BY order_date)"""
+
 AD_PAGES_INGEST = f"WITH {RECORDS}, {INSIGHTS} SELECT * FROM insights"
 
 LANDED_AD_DAYS = f"""
@@ -125,7 +135,7 @@ WITH {RECORDS}
 SELECT crawl_id, page_no, position AS rank, coalesce(record ->> 'goodsName', '') AS name,
     coalesce(nullif((record ->> 'normalPrice')::BIGINT, 0), (record ->> 'price')::BIGINT, 0) AS price,
     coalesce((record ->> 'saleRate')::BIGINT, 0) AS sale_rate,
-        coalesce((record ->> 'reviewCount')::BIGINT, 0) AS review_count,
+    coalesce((record ->> 'reviewCount')::BIGINT, 0) AS review_count,
     coalesce((record ->> 'reviewScore')::DOUBLE, 0) AS review_score,
     if(sale_rate = 0, '', '-' || sale_rate || '%') AS discount_tag
 FROM records WHERE feed = 'listing'"""

@@ -5,8 +5,8 @@ from storetally.plans.shared_sql import CUSTOMERS, OMS_ROWS, SEASON, options, re
 
 PRODUCT_CODE = r"regexp_extract(product, '\[([A-Z][A-Z][\pL\pN_]*)\]', 1)"
 SALES_COLUMNS = f"""order_no, order_date, year(order_date)::INT AS year, month(order_date)::INT AS month,
-    strftime(order_date, '%Y-%m') AS yearmonth, product, {PRODUCT_CODE} AS product_code, option_name, qty, price,
-        status"""
+    strftime(order_date, '%Y-%m') AS yearmonth, product, {PRODUCT_CODE} AS product_code,
+    option_name, qty, price, status"""
 TOTALS = """sum(qty)::BIGINT AS total_qty, count(DISTINCT order_no) AS order_count,
     sum(qty * price)::BIGINT AS total_revenue"""
 SALE_DATES = "min(order_date) AS first_sale, max(order_date) AS last_sale"
@@ -35,9 +35,8 @@ files AS (
     FROM texts
 ), judged AS (
     SELECT *, order_date IS NOT NULL AND product IS NOT NULL AS valid,
-        valid AND row_number() OVER (PARTITION BY valid, order_no, product, option_name ORDER BY file_id,
-            row_no) = 1 AS kept
-    FROM typed
+        valid AND row_number() OVER copies = 1 AS kept
+    FROM typed WINDOW copies AS (PARTITION BY valid, order_no, product, option_name ORDER BY file_id, row_no)
 ), lines AS (
     SELECT * FROM judged WHERE kept
 )"""
@@ -46,8 +45,7 @@ REFRESHED = f"""{OMS_ROWS},
 extracted AS (
     SELECT order_no, {real_date("left(order_date, 10)")} AS order_date, coalesce(item.prod_name, '') AS product,
         {options("item.option_info")} AS option_name, coalesce(item.qty, 1) AS qty,
-            coalesce(item.item_price, 0) AS price,
-        coalesce(section_status_cd, '') AS status, extract_id
+        coalesce(item.item_price, 0) AS price, coalesce(section_status_cd, '') AS status, extract_id
     FROM (SELECT *, unnest(items) AS item FROM oms_rows)
 ), refreshed AS (
     SELECT * FROM (SELECT *, NULL AS extract_id FROM stored_sales UNION ALL BY NAME SELECT * FROM extracted) line

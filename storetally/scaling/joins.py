@@ -1,6 +1,8 @@
 """Looking up one row per key for rows whose keys may be badly skewed."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +47,9 @@ def join_lookup(
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], salt_by: str, how: str, splits: Column
 ) -> DataFrame:
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), splits)).drop("_splits")
+    # Rows with a null key match nothing, so they may go anywhere instead of all to one task.
+    scattered, keyless = F.xxhash64(salt_by), reduce(or_, map(F.isnull, keys))
+    salted = rows.withColumn("_salt", F.when(keyless, scattered).otherwise(F.pmod(scattered, splits))).drop("_splits")
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1))).drop("_splits")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

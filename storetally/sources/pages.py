@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from storetally.functions.json_text import parse_object
 from storetally.scaling.dedupe import latest_per_key
 from storetally.scaling.per_row import spread, with_computed
+from storetally.scaling.ranking import number_rows
 from storetally.sources import schemas
 
 GOOD, RATE_LIMITED, ERROR, MALFORMED = "good", "rate_limited", "error", "malformed"
@@ -97,6 +98,7 @@ def decode_pages(pages: DataFrame, feed: Feed) -> DataFrame:
         "page_id",
         "feed",
         *PAGE_KEY,
+        "fetched_at",
         F.lit(feed.first_page).alias("first_page"),
         outcome.alias("outcome"),
         envelope["code"].alias("code"),
@@ -112,6 +114,19 @@ def page_records(decoded: DataFrame) -> DataFrame:
     return entries.select(*PAGE_KEY, (F.col("pos") + 1).alias("position"), F.col("col").alias("record"))
 
 
+def numbered_records(decoded: DataFrame) -> DataFrame:
+    """The fields of the :func:`page_records`, with their ``crawl_id``, ``fetched_at`` and a ``seq`` in arrival order.
+
+    Superseded responses are numbered too, so that a record keeps its number when more responses land.
+    ``decoded`` is read several times, so pass stored rows.
+    """
+    usable = decoded.where(F.col("records").isNotNull())
+    entries = usable.select("crawl_id", "page_id", "fetched_at", F.posexplode("records").alias("position", "record"))
+    latest = usable.groupBy(*PAGE_KEY).agg(F.max("page_id").alias("page_id"))
+    numbered = number_rows(entries, ["page_id", "position"], "seq").join(latest, "page_id", "left_semi")
+    return numbered.select("seq", "crawl_id", "fetched_at", "record.*")
+
+
 def count_records(decoded: DataFrame) -> int:
     """The number of :func:`page_records`, found without shuffling the records."""
     sizes = decoded.where(F.col("records").isNotNull()).select(*PAGE_KEY, "page_id", F.size("records").alias("size"))

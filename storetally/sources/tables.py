@@ -3,25 +3,31 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storetally.sources.schemas import LINE_FIELDS, oms_schema, table_schema
 from storetally.storage.files import Folder
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(table_schema(name)).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(table_schema(name)).parquet(table_path(data_dir, name))
 
 
 def read_oms_orders(spark: SparkSession, data_dir: str, item_fields: Sequence[str] = LINE_FIELDS) -> DataFrame:
     """Read ``oms_orders`` with only some item fields, which Spark cannot prune by itself inside a list of lists."""
-    return spark.read.schema(oms_schema(item_fields)).parquet(f"{data_dir}/oms_orders.parquet")
+    return spark.read.schema(oms_schema(item_fields)).parquet(table_path(data_dir, "oms_orders"))
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether an input table has been delivered."""
-    return Folder(spark, f"{data_dir}/{name}.parquet").exists()
+    return Folder(spark, table_path(data_dir, name)).exists()
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
@@ -31,16 +37,11 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """An input table without rows."""
-    return spark.read.schema(table_schema(name)).parquet()
-
-
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow the Parquet files that arrive in a folder, or below it, as rows of the named table."""
-    return stream_files(spark, folder, table_schema(name), files_per_batch)
+    return spark.range(1).select(F.lit(None).cast(table_schema(name)).alias("row")).limit(0).select("row.*")
 
 
 def stream_files(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Like :func:`stream_table` with any declared schema, such as one with fewer nested fields."""
+    """Follow the Parquet files that arrive in a folder, or below it, as rows of a declared schema."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -1,6 +1,7 @@
 """Every subcommand, from its arguments to its printed result. All orders and messages are made up."""
 
 import json
+import shlex
 import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -31,7 +32,7 @@ def cli(data_dir, tmp_path, capsys):
     folders = {"IN": folder, "STORE": str(tmp_path / "warehouse"), "OUT": str(tmp_path / "out")}
 
     def call(arguments: str) -> dict:
-        assert main([folders.get(word, word) for word in arguments.split()]) == 0
+        assert main([folders.get(word, word) for word in shlex.split(arguments)]) == 0
         return json.loads(capsys.readouterr().out.splitlines()[-1])
 
     return call
@@ -58,6 +59,7 @@ def test_page_commands(cli):
     assert cli("update-customers --input IN --warehouse STORE --lease-hours 0.5")["total_amount"] == 1_000
     status = cli("status --warehouse STORE")
     assert (status["customer_update"]["result"]["customers"], status["unused"]) == (1, [])
+    assert cli("stage-orders --input IN --output OUT") == {"shop_orders": 1, "oms_orders": 0}
     assert cli("export-customers-json --input IN --output OUT")["customers"] == 1
 
 
@@ -123,8 +125,9 @@ def test_chat_commands(cli, tmp_path, warehouse):
     assert cli(f"route-chat --input IN --warehouse STORE --rules {rules}") == {"messages": 1}
     assert warehouse["routed_messages"].read().first().intent == "money"
     assert cli("answer-chat --input IN --warehouse STORE") == {"replies": 1}
-    answers = cli("ask --input IN --questions 배송대기 베스트셀러")["answers"]
-    assert [answer["intent"] for answer in answers] == ["delivery", "products"] and "1. tee 2개" in answers[0]["reply"]
+    backlog, ranking, blank = cli("ask --input IN --questions '배송 대기' 베스트셀러 ' '")["answers"]
+    assert (backlog["intent"], ranking["intent"]) == ("delivery", "products")
+    assert "1. tee 2개" in backlog["reply"] and "적어 주세요" in blank["reply"]
 
 
 def test_following_a_folder(spark, cli, tmp_path, warehouse, configure):

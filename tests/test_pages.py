@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from storetally.jobs.customers import UpdateResult, export_customers_json, update_customers, update_log
-from storetally.jobs.ingest import ingest_pages
+from storetally.jobs.ingest import ingest_pages, landed_orders, stage_orders
 from storetally.operators.crawls import crawl_completeness
 from storetally.operators.fulfilment import flatten_order_items, selects_order
 from storetally.sources import feeds, pages
+from storetally.sources.tables import read_table
 from storetally.storage.exports import current_export, read_json
 from storetally.storage.run_log import AlreadyRunning
 from tests.records import day, order, page, shop_body
@@ -97,6 +98,17 @@ def test_an_update_uses_complete_crawls_only(rows, warehouse):
     assert tuples(warehouse["customer_summary"].read(), "cust_key", "total_amount") == [("1", 10), ("2", 20)]
 
 
+def test_staged_orders_come_from_complete_crawls_and_keep_their_numbers(spark, rows, tmp_path):
+    assert stage_orders(rows("api_pages", *RESPONSES), tmp_path) == {"shop_orders": 3, "oms_orders": 0}
+    assert tuples(read_table(spark, tmp_path, "shop_orders"), "seq", "order_no") == [(2, "o2"), (3, "o3"), (4, "o5")]
+    with pytest.raises(FileExistsError):
+        stage_orders(rows("api_pages"), tmp_path)
+
+    resumed, retried = page(10, 2, 1, shop_body(order(9))), page(11, 1, 0, shop_body(order(10)))
+    later = landed_orders(rows("api_pages", *RESPONSES, resumed, retried), "shop_orders")
+    assert tuples(later, "seq", "order_no") == [(4, "o5"), (5, "o6"), (6, "o9"), (7, "o10")]
+
+
 def test_a_second_update_is_refused(rows, warehouse):
     with update_log(warehouse).exclusive(), pytest.raises(AlreadyRunning):
         update_customers(rows("api_pages", *RESPONSES), warehouse)

@@ -38,6 +38,12 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(skewed, as_if_large,
     assert largest_task_share(joined) < 0.25 < largest_task_share(skewed.join(counts, "key"))
 
 
+def test_rows_without_a_key_are_spread_too(skewed, as_if_large):
+    facts = skewed.withColumn("key", F.nullif("key", F.lit(0)))
+    joined = join_lookup(facts, skewed.groupBy("key").count(), ["key"], "id", "left")
+    assert largest_task_share(joined) < 0.25
+
+
 @pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
 def test_salting_changes_no_kind_of_join(rows, as_if_large, how):
     facts = rows("id: int, key: string", *enumerate(["hot", "unknown", None] * 1_000 + ["rare"]))

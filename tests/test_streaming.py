@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from storetally.operators import chat, fulfilment, sales_lines, sketches
 from storetally.operators.daily import daily_shop_stats
 from storetally.shop import Shop
-from storetally.sources.tables import stream_table
+from storetally.sources.schemas import table_schema
+from storetally.sources.tables import stream_files
 from storetally.storage.versions import Versions
 from storetally.streaming import tables as streams
 from tests.records import order
@@ -43,7 +44,7 @@ def deliver(spark, sample_dir, tmp_path, monkeypatch, configure):
 
         def arrive(part):
             pq.write_table(table.take(positions[part::3]), landing / f"{part}.parquet")
-            start(stream_table(spark, str(landing), name)).awaitTermination()
+            start(stream_files(spark, str(landing), table_schema(name))).awaitTermination()
 
         arrive(0)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -97,7 +98,7 @@ def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
     (tmp_path / "landing").mkdir()
     pq.write_table(arrow_table("shop_orders", [order(1, 2), order(2, 3)]), tmp_path / "landing" / "orders.parquet")
     stream = streams.follow_daily_shop_stats(
-        stream_table(spark, str(tmp_path / "landing"), "shop_orders"), warehouse, "1 second"
+        stream_files(spark, str(tmp_path / "landing"), table_schema("shop_orders")), warehouse, "1 second"
     )
     try:
         stream.processAllAvailable()
