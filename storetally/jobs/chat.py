@@ -11,6 +11,7 @@ from storetally.operators import answers, chat_replies
 from storetally.operators.ads import campaign_figures
 from storetally.operators.chat import UNKNOWN_USER, allowed_route, blocked_senders, classify_messages
 from storetally.operators.commentary import QUESTION_PROMPT, LanguageModel, ask_model
+from storetally.scaling.joins import join_lookup
 from storetally.shop import Shop
 from storetally.storage.scratch import materialize
 from storetally.storage.warehouse import Warehouse
@@ -70,9 +71,13 @@ def _replies(shop: Shop, routed: DataFrame, model: LanguageModel | None) -> Data
 
 
 def _with_model_answers(replies: DataFrame, model: LanguageModel) -> DataFrame:
+    """The same question about the same figures goes to the model once, however many people asked it."""
     is_open, answered = F.col("outcome") == answers.NEEDS_MODEL, F.col("answer").isNotNull()
+    subject = ["utterance", "reply"]
+    prompts = replies.where(is_open).select(*subject).distinct().withColumn("prompt", render(QUESTION_PROMPT))
+    asked = join_lookup(replies.where(is_open), materialize(ask_model(prompts, model)), subject, "message_id")
+
     answer = truncate_text(strip("answer"), chat_replies.REPLY_LENGTH, chat_replies.REPLY_KEPT)
-    asked = ask_model(replies.where(is_open).withColumn("prompt", render(QUESTION_PROMPT)), model).withColumns(
-        {"reply": F.coalesce(answer, "reply"), "outcome": F.when(answered, BY_MODEL).otherwise(F.col("outcome"))}
-    )
-    return replies.where(~is_open).unionByName(asked.select(*replies.columns))
+    outcome = F.when(answered, BY_MODEL).otherwise(F.col("outcome"))
+    rewritten = asked.withColumns({"reply": F.coalesce(answer, "reply"), "outcome": outcome})
+    return replies.where(~is_open).unionByName(rewritten.select(*replies.columns))

@@ -111,11 +111,9 @@ def write_commentary(prompts: DataFrame, model: LanguageModel, warehouse: Wareho
     The two analysis tables are brought up to date from the stored replies. A prompt whose calls all
     fail is listed in ``model_errors`` and asked again by the next run.
     """
-    table, last_id = warehouse["model_replies"], 0
+    table, last_id = warehouse["model_replies"], _last_reply_id(warehouse)
     if table.exists():
-        stored = table.read()
-        prompts = prompts.join(stored, table.keys, "left_anti")
-        last_id = stored.agg(F.max("reply_id")).first()[0] or 0
+        prompts = prompts.join(table.read(), table.keys, "left_anti")
 
     results = materialize(ask_model(prompts, model))
     answered = F.col("answer").isNotNull()
@@ -130,3 +128,9 @@ def write_commentary(prompts: DataFrame, model: LanguageModel, warehouse: Wareho
     result = CommentaryResult(*results.agg(F.count_if(answered), F.count_if(~answered)).first())
     log.info("%s", result)
     return result
+
+
+def _last_reply_id(warehouse: Warehouse) -> int:
+    """The analyses may hold replies that came as input, and a new reply must count as later than those too."""
+    tables = (warehouse[name] for name in ("model_replies", "briefing_analysis", "competitor_analysis"))
+    return max((table.read().agg(F.max("reply_id")).first()[0] or 0 for table in tables if table.exists()), default=0)

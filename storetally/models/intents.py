@@ -38,6 +38,7 @@ def suggest_intents(questions: DataFrame, train_before: datetime) -> DataFrame:
         )
     )
     training = asked.where(F.col("split") == "train")
+    # One value per keyword rule.
     intents = sorted(intent for (intent,) in training.select("keyword_intent").distinct().collect())
     if not intents:
         unknown = {"predicted_intent": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}

@@ -56,6 +56,7 @@ def top_products(sales: DataFrame, limit: int = 20, year: int | None = None, sea
     Counting distinct orders shuffles every line, so the winners are found first and only theirs are counted.
     """
     lines = filter_year_season(sales, year, season)
+    # At most ``limit`` rows, so safe to broadcast.
     winners = lines.groupBy("product").agg(_total_qty()).orderBy(*best_first()).limit(limit).select("product")
     return top_rows(product_totals(lines.join(F.broadcast(winners), "product")), best_first(), limit)
 

@@ -1,5 +1,6 @@
 """Spreadsheet exports of order lines, as rows of text cells: (file_id, row_no, file_name, cells)."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 from urllib.parse import unquote, urlsplit
@@ -14,6 +15,8 @@ from storetally.storage.exports import CSV_QUOTING
 from storetally.storage.files import Folder
 from storetally.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Tasks receive the decoder itself, so the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(xlsx)
 
@@ -42,6 +45,8 @@ def _read_numbered(spark: SparkSession, reader: DataFrameReader, paths: Sequence
     """The files' content with its ``file_path``, and a ``file_id`` for each path: as given, then by name."""
     reader = reader.option("recursiveFileLookup", True)
     present = [str(path) for path in paths if Folder(spark, path).exists()]
+    if absent := [str(path) for path in paths if str(path) not in present]:
+        log.warning("skipping exports that do not exist: %s", ", ".join(absent))
     listed = (uri for path in present for uri in sorted(reader.load(path).inputFiles()))
     files = list(dict.fromkeys(urlsplit(uri).netloc + urlsplit(uri).path for uri in listed))
     if not files:

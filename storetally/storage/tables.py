@@ -139,6 +139,7 @@ class DatedTable(StoredTable):
     def revise(self, days: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the rows of the periods that hold these days through ``change`` and store the result."""
         version = self.versions.require_current()
+        # One value per calendar month or day.
         touched = {period for (period,) in days.select(self._period()).distinct().collect()}
         if not touched:
             return

@@ -2,10 +2,11 @@
 
 import random
 from datetime import timedelta
+from uuid import uuid4
 
 import pytest
 
-from storetally.jobs.chat import answer_chat, route_chat
+from storetally.jobs.chat import answer_chat, answer_questions, route_chat
 from storetally.operators import chat
 from storetally.operators.commentary import LanguageModel
 from storetally.operators.runs import with_current_run
@@ -127,3 +128,10 @@ def test_open_questions_go_to_the_model_and_fall_back_to_figures(shop, warehouse
     assert tuples(replies.where("outcome = 'model'"), "message_id", "reply") == [(2, "캠페인 어때"), (9, "안녕")]
     assert tuples(replies.where("outcome = 'needs_model'"), "message_id") == [(7,)]
     assert replies.count() == 13
+
+
+def test_a_repeated_question_is_put_to_the_model_once(shop):
+    never_the_same = LanguageModel(lambda _: uuid4().hex)
+    replies = answer_questions(shop, ["안녕", " 안녕", "뭐해"], at("2024-03-02 03:00"), never_the_same)
+    (_, first), (_, repeated), (_, other) = tuples(replies, "message_id", "reply")
+    assert first == repeated != other

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from storetally.jobs.daily import DailySources, run_daily
+from storetally.jobs.daily import DailySources, run_daily, upsert_briefing_analyses
 from storetally.jobs.morning import NoRun, run_morning
 from storetally.jobs.reports import CommentaryResult, DailyTables, daily_prompts, write_commentary, write_reports
 from storetally.jobs.sales import read_product_sales
@@ -112,6 +112,14 @@ def test_commentary_retries_and_later_asks_only_what_is_missing(shop, warehouse)
     assert tuples(warehouse["competitor_analysis"].read(), "reply_id", "gap") == [(3, "second")]
 
 
+def test_new_commentary_replaces_an_analysis_that_came_as_input(rows, warehouse):
+    upsert_briefing_analyses(rows("model_replies", reply(700, "2024-03-01", {"overall_assessment": "old"})), warehouse)
+    fields = "report_date: date, kind: string, brand: string, prompt: string"
+    prompts = rows(fields, (day("2024-03-01"), "briefing", "", "?"))
+    write_commentary(prompts, LanguageModel(lambda _: '{"overall_assessment": "new"}'), warehouse)
+    assert tuples(warehouse["briefing_analysis"].read(), "reply_id", "overall_assessment") == [(701, "new")]
+
+
 def test_stored_tables_tell_the_same_as_the_input(spark, shop, warehouse):
     run_daily(DailySources.read(spark, shop.data_dir), warehouse)
     stored, computed = DailyTables.stored(warehouse), DailyTables.computed(shop)

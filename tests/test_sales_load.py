@@ -16,7 +16,7 @@ from storetally.plans.sales import sales_workbook_load
 from storetally.sources import layouts
 from storetally.sources.exports import NoExports, read_csv_exports, read_workbook_files
 from storetally.sources.tables import read_table
-from storetally.sources.xlsx import first_sheet
+from storetally.sources.xlsx import STREAM_FROM_BYTES, first_sheet
 from tests.records import day, item, line, oms_order
 from tests.support import tuples
 
@@ -84,10 +84,11 @@ def write_csv(path, table) -> str:
     return str(path)
 
 
-def test_csv_files_load_in_the_order_given(spark, warehouse, tmp_path):
+def test_csv_files_load_in_the_order_given(spark, warehouse, tmp_path, caplog):
     paths = [write_csv(tmp_path / f"내려받기 ({9 - number}).csv", file) for number, file in enumerate(FILES)]
     sales.load_exports(read_csv_exports(spark, [str(tmp_path / "absent.csv"), *paths]), warehouse)
     assert tuples(sales.read_product_sales(warehouse), *SHOWN) == LOADED
+    assert "absent.csv" in caplog.text
     with pytest.raises(NoExports):
         read_csv_exports(spark, [str(tmp_path / "absent.csv")])
 
@@ -128,12 +129,13 @@ def workbook(sheet_rows: str) -> bytes:
     return content.getvalue()
 
 
-def test_every_kind_of_cell():
+@pytest.mark.parametrize("padding", [0, STREAM_FROM_BYTES], ids=["small", "streamed"])
+def test_every_kind_of_cell(padding):
     sheet = """
         <row r="2"><c r="B2" t="s"><v>0</v></c><c t="inlineStr"><is><t>a &amp; b</t></is></c><c r="F2" s="1"/></row>
         <row><c><v>45352.99</v></c><c><v>20240301400000005</v></c><c><v>3.9E4</v></c><c><v>-2.50</v></c></row>
         <row><c><v>1E300</v></c><c t="str"><f>A1</f><v>computed</v></c></row>"""
-    assert first_sheet(workbook(sheet), date_columns={0}) == [
+    assert first_sheet(workbook(sheet + " " * padding), date_columns={0}) == [
         (2, [None, "린넨 [AB1]", "a & b"]),
         (3, ["2024-03-01", "20240301400000005", "39000", "-2.5"]),
         (4, [None, "computed"]),
