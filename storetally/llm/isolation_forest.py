@@ -1,0 +1,72 @@
+"""Isolation forests (Liu, Ting and Zhou, ICDM 2008): points that few random splits set apart are anomalous."""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+# Features are ratios. No range counts as narrower than this, so a tiny step outside of one isolates nothing.
+NARROWEST_RANGE = 0.05
+
+
+@dataclass(frozen=True)
+class IsolationForest:
+    """Complete binary trees as arrays of (tree, node); the children of node ``i`` are ``2i + 1`` and ``2i + 2``.
+
+    ``low`` and ``high`` are the range of a node's feature among the ``size`` points that reached it.
+    """
+
+    feature: np.ndarray
+    cut: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    size: np.ndarray
+
+    @classmethod
+    def grow(cls, points: np.ndarray, trees: int, points_per_tree: int, seed: int) -> "IsolationForest":
+        """Grow each tree on its own random choice of at least two points."""
+        random = np.random.default_rng(seed)
+        count = min(points_per_tree, len(points))
+        depth = int(np.ceil(np.log2(points_per_tree)))
+        shape = (trees, 2 ** (depth + 1) - 1)
+        feature, share = random.integers(points.shape[1], size=shape), random.random(shape)
+        low, high, size = np.full(shape, points.max()), np.full(shape, points.min()), np.zeros(shape, int)
+
+        chosen = np.concatenate([random.choice(len(points), count, replace=False) for _ in range(trees)])
+        tree, node = np.repeat(np.arange(trees), count), np.zeros(trees * count, int)
+        for _ in range(depth + 1):
+            at = (tree, node)
+            values = points[chosen, feature[at]]
+            np.add.at(size, at, 1)
+            np.minimum.at(low, at, values)
+            np.maximum.at(high, at, values)
+            cut = low + share * (high - low)
+            node = 2 * node + 1 + (values > cut[at])
+        return cls(feature, cut, low, high, size)
+
+    def anomaly(self, points: np.ndarray) -> np.ndarray:
+        """Scores from 0 to 1: about 0.5 or less for ordinary points, and higher the shorter their paths are.
+
+        The trees may have seen ordinary points only. Had a point outside a node's range been among them, the split
+        would have set it apart with a chance of gap / (gap + range), so its path is expected to end there that often.
+        """
+        trees, nodes = self.size.shape
+        rows, roots = np.arange(len(points))[:, None], np.arange(trees) * nodes
+        node = np.zeros((len(points), trees), int)
+        length, going = np.zeros(node.shape), np.ones(node.shape)
+        spread = np.maximum(self.high - self.low, NARROWEST_RANGE)
+        for _ in range(nodes.bit_length() - 1):
+            at = roots + node
+            going *= self.size.take(at) > 1
+            length += going
+            values = points[rows, self.feature.take(at)]
+            gap = np.maximum(np.maximum(self.low.take(at) - values, values - self.high.take(at)), 0)
+            going /= 1 + gap / spread.take(at)
+            node = 2 * node + 1 + (values > self.cut.take(at))
+        length += going * _mean_path(self.size).take(roots + node)
+        return 2 ** (-length.mean(axis=1) / _mean_path(self.size[0, 0]))
+
+
+def _mean_path(size: np.ndarray) -> np.ndarray:
+    """How many random splits it takes on average to isolate one of ``size`` points."""
+    many = np.maximum(size, 2)
+    return np.where(size > 2, 2 * (np.log(many - 1) + np.euler_gamma) - 2 * (many - 1) / many, size == 2)

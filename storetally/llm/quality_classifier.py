@@ -1,0 +1,150 @@
+"""A quality score from a factorisation machine (Rendle, ICDM 2010) over words, text structure and metadata."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from storetally.llm.corpus import agreed_labels, per_text, seeded_sample, text_key
+from storetally.llm.text_blocks import Ragged, folded_words
+from storetally.llm.text_statistics import count_statistics, shape_ratios
+from storetally.llm.training import Weights, descend, sigmoid
+from storetally.scaling.dedupe import first_per_key
+
+# Words, metadata values and structure statistics each have their own range of feature numbers, in this order.
+WORD_FEATURES, METADATA_FEATURES, STRUCTURE_FEATURES = 2**15, 2**10, 2**8
+FEATURES = WORD_FEATURES + METADATA_FEATURES + STRUCTURE_FEATURES
+# A statistic is shared between the two nearest of this many evenly spaced levels, so its effect can be a curve.
+LEVELS = 9
+BATCH_ROWS, LEARNING_RATE, WEIGHT_DECAY = 96, 0.03, 1e-3
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """A ``bias``, a ``linear`` weight and a row of ``factors`` per feature, and the metadata columns that it reads."""
+
+    weights: Weights
+    metadata: tuple[str, ...] = ()
+
+    def logits(self, features: Ragged, values: np.ndarray) -> np.ndarray:
+        """The log odds of each row, in time linear in its number of features."""
+        return self._forward(features, values)[0]
+
+    def gradients(self, features: Ragged, values: np.ndarray, labels: np.ndarray) -> Weights:
+        """The gradient of the rows' mean logistic loss."""
+        logits, terms, sums = self._forward(features, values)
+        errors, owners = (sigmoid(logits) - labels) / len(labels), features.owners
+        pulls = errors[owners] * values
+        by_factor = (sums[owners] - terms).T * pulls
+        return {
+            "bias": errors.sum(keepdims=True),
+            "linear": np.bincount(features.values, pulls, FEATURES),
+            "factors": np.column_stack([np.bincount(features.values, pull, FEATURES) for pull in by_factor]),
+        }
+
+    def _forward(self, features: Ragged, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        firsts = features.bounds[:-1]
+        terms = self.weights["factors"].take(features.values, axis=0) * values[:, None]
+        sums = np.add.reduceat(terms, firsts)
+        # The sum over all pairs is half of the square of the sum less the sum of the squares.
+        pairs = ((sums * sums).sum(axis=1) - np.add.reduceat(np.einsum("ij,ij->i", terms, terms), firsts)) / 2
+        linear = np.add.reduceat(self.weights["linear"][features.values] * values, firsts)
+        return self.weights["bias"] + linear + pairs, terms, sums
+
+
+def fit_quality_model(
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    metadata: Sequence[str] = (),
+    max_rows: int = 10_000,
+    rank: int = 8,
+    steps: int = 250,
+    seed: int = 0,
+) -> QualityModel:
+    """Fit on a seeded sample of at most ``max_rows`` labelled documents; a non-zero label means good.
+
+    ``metadata`` names further columns to learn from: numbers by their magnitude, others by their value, and null as
+    a value of its own. Null and contradictory labels are ignored. Without any label, every score is 0.5.
+    """
+    present = agreed_labels(labels, label).join(docs.select("doc_id"), "doc_id", "left_semi")
+    inputs = docs.select("doc_id", "text", _metadata_features(docs, metadata).alias("metadata"))
+    chosen = inputs.join(F.broadcast(seeded_sample(present, ["doc_id"], max_rows, seed)), "doc_id")
+
+    def encode(texts: pa.Array, known: pa.Array) -> dict[str, pa.Array]:
+        features, values = _features(texts, known)
+        return {"features": features.to_arrow(), "values": Ragged(values, features.bounds).to_arrow()}
+
+    encoded = per_text(encode, "features array<int>, values array<float>", "text", F.col("metadata"))
+    # Ids may be reused, so the join alone does not bound the sample.
+    examples = first_per_key(chosen, ["doc_id"], text_key()).select("doc_id", "label", encoded.alias("row"))
+    sample = examples.select("doc_id", "label", "row.*").toArrow().sort_by("doc_id")
+    return QualityModel(_train(sample, rank, steps, seed), tuple(metadata))
+
+
+def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """Give every row ``doc_id`` and a ``score`` from 0 to 1, the chance that it would be labelled good.
+
+    Only the whole text and the model's metadata columns are looked at, so equal rows tie, and repeated rows and rows
+    without an id each get a result. A null text is scored as an empty one. No documents, no rows.
+    """
+
+    def score(texts: pa.Array, known: pa.Array) -> dict[str, np.ndarray]:
+        return {"score": sigmoid(model.logits(*_features(texts, known)).astype(float))}
+
+    scored = per_text(score, "score double", "text", _metadata_features(docs, model.metadata))
+    return docs.select("doc_id", scored["score"].alias("score"))
+
+
+def _metadata_features(docs: DataFrame, metadata: Sequence[str]) -> Column:
+    def feature(name: str) -> Column:
+        value = F.col(name)
+        if isinstance(docs.schema[name].dataType, NumericType):
+            value = F.round(F.asinh(value))
+        return WORD_FEATURES + F.pmod(F.xxhash64(F.lit(name), value), F.lit(METADATA_FEATURES))
+
+    return F.array(*map(feature, metadata)).cast("array<int>")
+
+
+def _features(texts: pa.Array, metadata: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """Each text's feature numbers and their values. Its words have unit length together, however many they are."""
+    words = folded_words(texts)
+    words, counts = Ragged((words.values % np.uint64(WORD_FEATURES)).astype(np.int32), words.bounds).tally()
+    strengths = np.log1p(counts)
+    strengths /= np.repeat(np.sqrt(np.bincount(words.owners, strengths**2, len(texts))), words.sizes)
+
+    statistics = count_statistics(texts)
+    sizes = [np.log1p(statistics[name]) / 10 for name in ("n_words", "n_lines")]
+    places = np.clip(np.column_stack([np.sqrt(shape_ratios(statistics)), *sizes]), 0, 1) * (LEVELS - 1)
+    below = np.minimum(places.astype(int), LEVELS - 2)
+    levels = WORD_FEATURES + METADATA_FEATURES + np.arange(places.shape[1]) * LEVELS + below
+    known = metadata.flatten().to_numpy().reshape(len(texts), -1)
+
+    others = np.hstack([levels, levels + 1, known])
+    other_values = np.hstack([below + 1 - places, places - below, np.ones(known.shape)])
+    at = np.repeat(words.bounds[:-1], others.shape[1])
+    features = Ragged.of_sizes(np.insert(words.values, at, others.ravel()), words.sizes + others.shape[1])
+    return features, np.insert(strengths, at, other_values.ravel()).astype(np.float32)
+
+
+def _train(sample: pa.Table, rank: int, steps: int, seed: int) -> Weights:
+    shapes = {"bias": 1, "linear": FEATURES, "factors": (FEATURES, rank)}
+    weights = {name: np.zeros(shape, np.float32) for name, shape in shapes.items()}
+    if not len(sample):
+        return weights
+    random = np.random.default_rng(seed)
+    weights["factors"] += random.normal(0, 0.02, shapes["factors"])
+    model, (rows,) = QualityModel(weights), sample.combine_chunks().to_batches()
+
+    def gradients() -> Weights:
+        batch = rows.take(random.integers(len(rows), size=BATCH_ROWS))
+        features = Ragged(batch["features"].flatten().to_numpy(), batch["features"].offsets.to_numpy())
+        found = model.gradients(features, batch["values"].flatten().to_numpy(), np.asarray(batch["label"]))
+        return {name: found[name].astype(np.float32) + WEIGHT_DECAY * weights[name] for name in weights}
+
+    descend(weights, gradients, steps, LEARNING_RATE)
+    return weights

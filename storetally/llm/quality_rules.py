@@ -1,0 +1,95 @@
+"""Rejecting documents by fixed rules, and by how anomalous their rule statistics are."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.llm.calibration import ScoreHistogram
+from storetally.llm.corpus import agreed_labels, per_text, seeded_sample, text_key, without
+from storetally.llm.isolation_forest import IsolationForest
+from storetally.llm.text_statistics import COUNTS, count_statistics, shape_ratios
+from storetally.storage.scratch import materialize
+
+
+@dataclass(frozen=True)
+class QualityRules:
+    """The fixed rules, the size of the forest and the limits of its threshold.
+
+    The forest is grown from a sample of at most ``trees * rows_per_tree`` rows of statistics. Its threshold may
+    reject at most ``max_good_loss`` of the documents labelled good. With fewer than ``min_good_labels`` of those the
+    forest learns from all documents instead; then, or when none is labelled bad, ``default_threshold`` applies.
+    """
+
+    min_words: int = 10
+    max_repeat_percent: int = 20
+    trees: int = 100
+    rows_per_tree: int = 256
+    max_good_loss: float = 0.01
+    min_good_labels: int = 20
+    default_threshold: float = 0.7
+    seed: int = 0
+
+
+def judge_documents(
+    docs: DataFrame, labels: DataFrame, label: str = "quality", rules: QualityRules = QualityRules()
+) -> DataFrame:
+    """Give every row its statistics, ``base_failed``, ``anomaly``, the ``threshold`` and the verdict ``kept``.
+
+    ``base_failed`` marks too few words or too much repetition. Among the other documents, an isolation forest learns
+    what those labelled good (non-zero) look like, and the threshold that best separates all labelled ones decides.
+
+    A null text is empty and fails the rules. Texts of any length are read whole, and length itself is no anomaly.
+    Rows are judged by their text alone, so repeated rows and rows without an id each get a result. Null and
+    contradictory labels are ignored. With too few documents to grow a forest ``anomaly`` is 0; no documents, no rows.
+    """
+    counted = per_text(count_statistics, ", ".join(f"{name} long" for name in COUNTS), "text")
+    rows = docs.select("doc_id", text_key().alias("text_key"), counted.alias("counts"))
+    words, repeats = F.col("n_words"), F.col("n_repeat_words")
+    failed = (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words)
+    statistics = materialize(rows.select("doc_id", "text_key", "counts.*").withColumn("base_failed", failed))
+
+    passed = statistics.where(~F.col("base_failed"))
+    anomaly, threshold = _calibrated_forest(passed, agreed_labels(labels, label), rules)
+    scored = statistics.withColumns({"anomaly": anomaly, "threshold": F.lit(threshold)})
+    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < threshold))
+
+
+def drop_rejected(
+    docs: DataFrame, labels: DataFrame, label: str = "quality", rules: QualityRules = QualityRules()
+) -> DataFrame:
+    """The rows that :func:`judge_documents` keeps, unchanged."""
+    return without(docs, judge_documents(docs, labels, label, rules).where(~F.col("kept")))
+
+
+def _calibrated_forest(statistics: DataFrame, labels: DataFrame, rules: QualityRules) -> tuple[Column, float]:
+    def sample(rows: DataFrame) -> pa.Table:
+        chosen = seeded_sample(rows, ["text_key", "doc_id"], rules.trees * rules.rows_per_tree, rules.seed)
+        return chosen.select(*COUNTS).toArrow()
+
+    labelled = statistics.join(labels, "doc_id")
+    examples = sample(labelled.where("label"))
+    supervised = len(examples) >= rules.min_good_labels
+    if not supervised:
+        examples = sample(statistics)
+    if len(examples) < max(rules.min_good_labels, 2):
+        return F.lit(0.0), rules.default_threshold
+    forest = IsolationForest.grow(_ratios(*examples.columns), rules.trees, rules.rows_per_tree, rules.seed)
+
+    @F.arrow_udf("double")
+    def isolate(*counts: pa.Array) -> pa.Array:
+        pieces = np.array_split(_ratios(*counts), len(counts[0]) // 512 + 1)
+        return pa.array(np.concatenate([forest.anomaly(piece) for piece in pieces]))
+
+    anomaly = isolate(*COUNTS)
+    if supervised:
+        scores = ScoreHistogram.of(labelled, anomaly, ~F.col("label"), 0.0, 1.0)
+        if scores.positives.any():
+            return anomaly, scores.best_threshold(max_false_rate=rules.max_good_loss)
+    return anomaly, rules.default_threshold
+
+
+def _ratios(*counts: pa.Array) -> np.ndarray:
+    return shape_ratios({name: column.to_numpy() for name, column in zip(COUNTS, counts)})

@@ -1,0 +1,62 @@
+"""The corpus operators applied to a folder of tables, each reduced to one row of figures per document."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from storetally.llm.corpus import read_corpus_table
+from storetally.llm.decontamination import find_contamination
+from storetally.llm.language import fit_languages, identify_languages
+from storetally.llm.mixing import plan_mix, repeating_weights
+from storetally.llm.quality_classifier import fit_quality_model, score_quality
+from storetally.llm.quality_rules import judge_documents
+
+SOURCE_WEIGHTS = repeating_weights(1, 2, 3)
+GOOD_FROM_SCORE = 0.3
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's languages, under a model that has not seen the quarter marked ``held_out``."""
+    docs, held_out = read_corpus_table(spark, sf_dir, "documents"), _in_fold(2, of=4)
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.to_json("languages").alias("languages")
+    )
+
+
+def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being good, under a model that has not seen the fifth marked ``held_out``."""
+    docs, held_out = read_corpus_table(spark, sf_dir, "documents"), _in_fold(0, of=5)
+    model = fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels").where(~held_out), metadata=["n_chars"])
+    scores, predicted = score_quality(docs, model), (F.col("score") >= GOOD_FROM_SCORE).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def document_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's rule statistics, and whether the rules and the isolation forest keep it."""
+    judged = judge_documents(read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly", "threshold")
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's words are quoted from the benchmark, and from which items."""
+    docs, benchmark = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes from each document, beside its source's target."""
+    mix = plan_mix(read_corpus_table(spark, sf_dir, "documents"), SOURCE_WEIGHTS)
+    rows = mix.documents.join(F.broadcast(mix.quotas), F.col("sources")[0].eqNullSafe(F.col("source")))
+    return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -1,0 +1,82 @@
+"""Counts that describe the shape of a text, and the length-free ratios that quality models learn from."""
+
+import string
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
+
+from storetally.llm.text_blocks import Ragged, TextBlock, run_starts, scramble, word_windows
+
+REPEAT_WINDOW = 5
+SYMBOLS = "#*$%&|<>"
+
+# The bytes behind each character count. A character beyond ASCII is counted by its first byte, as a letter.
+CHARACTER_CLASSES = {
+    "word_chars": [byte for byte in range(256) if chr(byte) not in string.whitespace and not 0x80 <= byte < 0xC0],
+    "n_symbols": list(SYMBOLS.encode()),
+    "n_punctuation": list(string.punctuation.encode()),
+    "n_digits": list(string.digits.encode()),
+    "n_capitals": list(string.ascii_uppercase.encode()),
+    "n_letters": [*string.ascii_letters.encode(), *range(0xC0, 0x100)],
+}
+WORD_COUNTS = ("n_words", "n_distinct_words", "n_repeat_words", "n_echo_words", "n_plain_words")
+COUNTS = (*WORD_COUNTS, "n_lines", "n_dup_lines", *CHARACTER_CLASSES)
+
+
+def count_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
+    """The ``COUNTS`` of each text, all zero for one without words.
+
+    ``n_lines`` are lines with a word and ``n_dup_lines`` those of them that equal an earlier line. ``n_repeat_words``
+    lie in a five-word window that the text holds at least twice, ``n_echo_words`` equal the word before them, and
+    ``n_plain_words`` end in no ASCII punctuation. Words and lines are compared by 64-bit hashes.
+    """
+    block, size = TextBlock(texts), len(texts)
+    word_starts, word_ends = block.word_spans()
+    line_starts, line_ends = block.line_spans()
+    filled = np.searchsorted(word_starts, line_ends) > np.searchsorted(word_starts, line_starts)
+    words, lines = block.hashed((word_starts, word_ends), (line_starts[filled], line_ends[filled]))
+
+    cells = np.repeat(np.arange(size) * 256, np.diff(block.offsets)) + block.data
+    byte_counts = np.bincount(cells, minlength=size * 256).reshape(size, 256)
+    plain = ~np.isin(block.data[word_ends - 1], CHARACTER_CLASSES["n_punctuation"])
+    owners = words.owners
+    echoes = ~(run_starts(words.values) | run_starts(owners))
+    return {
+        "n_words": words.sizes,
+        "n_distinct_words": words.tally()[0].sizes,
+        "n_repeat_words": np.bincount(owners[_in_repeated_window(words)], minlength=size),
+        "n_echo_words": np.bincount(owners[echoes], minlength=size),
+        "n_plain_words": np.bincount(owners[plain], minlength=size),
+        "n_lines": lines.sizes,
+        "n_dup_lines": lines.sizes - lines.tally()[0].sizes,
+        **{name: byte_counts[:, members].sum(axis=1) for name, members in CHARACTER_CLASSES.items()},
+    }
+
+
+def shape_ratios(counts: Mapping[str, np.ndarray]) -> np.ndarray:
+    """A row of ratios per text, each about between 0 and 1."""
+    words, characters, lines = (np.maximum(counts[name], 1) for name in ("n_words", "word_chars", "n_lines"))
+    return np.column_stack(
+        [
+            *(counts[name] / characters for name in CHARACTER_CLASSES if name != "word_chars"),
+            *(counts[name] / words for name in ("n_repeat_words", "n_echo_words", "n_plain_words")),
+            counts["n_dup_lines"] / lines,
+            counts["n_words"] / characters,
+            np.log1p(counts["n_distinct_words"]) / np.log1p(words),
+        ]
+    )
+
+
+def _in_repeated_window(words: Ragged) -> np.ndarray:
+    hashes, whole = word_windows(words, REPEAT_WINDOW)
+    starts = np.flatnonzero(whole)
+    keys = (hashes + np.repeat(scramble(np.arange(len(words.sizes), dtype=np.uint64)), words.sizes))[starts]
+    order = np.argsort(keys)
+    ordered = keys[order]
+    twins = np.flatnonzero(ordered[1:] == ordered[:-1])
+    repeated = starts[order[np.concatenate([twins, twins + 1])]]
+    covered = np.zeros(len(hashes), bool)
+    for step in range(REPEAT_WINDOW):
+        covered[repeated + step] = True
+    return covered
