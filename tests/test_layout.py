@@ -9,7 +9,7 @@ from storetally.plans import named_queries
 from storetally.sources.schemas import TABLE_FIELDS
 
 PACKAGE = Path(storetally.__file__).parent
-LAYERS = "session functions storage scaling sources operators shop models jobs streaming plans cli __main__".split()
+LAYERS = "session functions storage scaling sources operators shop models jobs streaming plans cli __main__ llm".split()
 
 
 def document(name: str) -> str:
