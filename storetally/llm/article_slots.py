@@ -1,0 +1,99 @@
+"""Which of a wrapper's slots hold the article: those in the element where the varying, unlinked text gathers."""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+from storetally.llm.html_blocks import BOXES, CLUTTER_TAGS, Text
+from storetally.llm.wrappers import Node, text_mark
+
+LANDMARKS = ("article", "main")
+# Text counts this many times more near a landmark or a headline, and this many times less in a list of records.
+EMPHASIS = 8
+# An element is the way to the article if it outweighs all its siblings together this many times.
+DOMINANCE = 2
+LINK_LIST_SHARE = 0.7
+
+
+class Area(NamedTuple):
+    """What a wrapper says about one of its nodes, over all pages that have it. Characters are means per page."""
+
+    chars: float
+    link_chars: float
+    weight: float
+    tags: frozenset[str]
+    template: frozenset[tuple[int, int]]
+    has_template: bool
+    children: dict[str, "Area"]
+
+    @property
+    def pull(self) -> float:
+        return self.weight * EMPHASIS ** (("h1" in self.tags) + (not self.tags.isdisjoint(LANDMARKS)))
+
+
+def weigh(node: Node) -> Area:
+    """Weigh a wrapper's nodes by their text that is neither template nor link nor clutter."""
+    if node.slot:
+        chars, link_chars = node.slot.chars / node.pages, node.slot.link_chars / node.pages
+        template = node.slot.template
+        weight = max(chars - link_chars - sum(length for _, length in template), 0)
+        return Area(chars, link_chars, weight, frozenset(), template, bool(template), {})
+
+    children = {child.kind: weigh(child) for child in node.children()}
+    chars = link_chars = weight = 0.0
+    tags, has_template = {node.tag}, False
+    for group in node.body:
+        for child in group.nodes:
+            area, present = children[child.kind], child.pages / node.pages
+            if _is_clutter(child, area):
+                continue
+            is_record = group.repeated and child.tag in ("div", "li", "article") and len(area.children) > 1
+            chars, link_chars = chars + area.chars * present, link_chars + area.link_chars * present
+            weight += area.weight * present / (EMPHASIS if is_record else 1)
+            tags, has_template = tags | area.tags, has_template or area.has_template
+    return Area(chars, link_chars, weight * (node.tag != "h1"), frozenset(tags), frozenset(), has_template, children)
+
+
+def article_text(page: Node, site: Area) -> str:
+    """The texts that a page has in its site's article slots, in page order, one per line."""
+    return "\n".join(text.value for text in sorted(_find(page, site)))
+
+
+def _find(node: Node, area: Area) -> Iterator[Text]:
+    """Go down from the root for as long as one box dominates, then take everything."""
+    parts = _matched(node, area)
+    headed = any(child.tag == "h1" for child, _ in parts)
+    boxes = [(child, known) for child, known in parts if child.tag in BOXES]
+    best, best_area = max(boxes, key=lambda box: box[1].pull, default=(None, None))
+    dominant = best and best_area.pull > DOMINANCE * sum(known.pull for child, known in parts if child is not best)
+    if not dominant or node.tag == "article" or (headed and node.tag != "html" and best_area.pull == best_area.weight):
+        yield from _take(node, area)
+        return
+    yield from _find(best, best_area)
+    if "h1" not in best_area.tags:
+        for child, known in parts:
+            if "h1" in known.tags or (headed and child.tag not in BOXES):
+                yield from _take(child, known)
+
+
+def _take(node: Node, area: Area) -> Iterator[Text]:
+    if node.slot:
+        yield from (text for text in node.slot.texts if not area.template or text_mark(text) not in area.template)
+    for child, known in _matched(node, area):
+        is_list = child.tag in BOXES or child.tag in ("ul", "ol")
+        links = known.link_chars > LINK_LIST_SHARE * known.chars
+        # Records under a fixed caption, such as reader comments, beside other text that is the article proper.
+        records = known.has_template and known.weight * EMPHASIS <= known.chars and 2 * known.weight < area.weight
+        if "h1" in known.tags or not (is_list and (links or records)):
+            yield from _take(child, known)
+
+
+def _matched(node: Node, area: Area) -> list[tuple[Node, Area]]:
+    """A page's elements with their site's areas. An element that the site's wrapper lacks speaks for itself."""
+    parts = ((child, area.children.get(child.kind) or weigh(child)) for child in node.children())
+    return [(child, known) for child, known in parts if not _is_clutter(child, known)]
+
+
+def _is_clutter(node: Node, area: Area) -> bool:
+    """A form or an ill-named box around the article itself is only its frame."""
+    frames = node.tag not in CLUTTER_TAGS and ("main" in area.tags or {"h1", "article"} <= area.tags)
+    return node.clutter and not (frames or (node.tag == "form" and {"h1", "p"} <= area.tags))

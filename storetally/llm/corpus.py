@@ -46,6 +46,16 @@ def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
     return votes.where(F.col("label") == F.col("highest")).drop("highest")
 
 
+def with_label(docs: DataFrame, labels: DataFrame, column: str, broadcast_up_to: int = 2_000_000) -> DataFrame:
+    """Every document's ``doc_id``, ``text`` and ``label``, which is null where it has none.
+
+    Labels are few beside a corpus, so they are counted and, within the limit, broadcast. Beyond it texts are shuffled.
+    """
+    known = materialize(agreed_labels(labels, column))
+    known = F.broadcast(known) if known.count() <= broadcast_up_to else known
+    return docs.select("doc_id", "text").join(known, "doc_id", "left")
+
+
 def seeded_sample(rows: DataFrame, keys: list[str], size: int, seed: int) -> DataFrame:
     """At most ``size`` rows, the same ones however the input is partitioned. Each task passes on only its own best."""
     return rows.orderBy(F.xxhash64(F.lit(seed), *keys), *keys).limit(size)

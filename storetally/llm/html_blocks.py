@@ -1,0 +1,106 @@
+"""A page's token stream: its block elements, properly nested, and the runs of text between them."""
+
+import re
+from collections import Counter
+from dataclasses import dataclass, field
+from html import unescape
+from typing import NamedTuple
+
+# A comment, an element whose content is not shown as text, a tag with its attributes, or a declaration.
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(script|style|title|textarea|noscript|template|iframe|select|svg(?![^<>]*/>))(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"""|<(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?"""
+    r"|<[!?][^>]*>?",
+    re.IGNORECASE | re.DOTALL | re.ASCII,
+)
+NAMING_ATTRIBUTE = re.compile(r"""(?i)\s(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""")
+HIDDEN = re.compile(r"""(?i)\shidden(?=\s|=|$)(?![^"'=]*["'])|aria-hidden=["']?true|display\s*:\s*none""")
+
+# Elements that hold running text, and elements that divide a page into areas. All others are inline.
+PROSE = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption caption address summary".split())
+BOXES = set("div section article main table thead tbody tfoot tr td th center details fieldset hgroup form".split())
+CLUTTER_TAGS = set("nav header footer aside menu dialog button".split())
+BLOCKS = PROSE | BOXES | CLUTTER_TAGS
+BREAKS, VOID = {"br", "hr"}, set("area base col embed img input link meta source track wbr html head body".split())
+# The open elements that a start tag ends, besides a paragraph.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
+ENDED_BY["tr"] = {"td", "th", "tr"}
+# Words in a class, id or role that name something other than the article.
+CLUTTER_WORDS = set(
+    """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies dialog disqus foot footer header masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo recommended related replies reply respond share side
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+)
+# Deeper elements are attached at this depth, as browsers do, which keeps their text.
+MAX_DEPTH = 64
+
+
+class Text(NamedTuple):
+    """A block of text with character references decoded and white space collapsed, and its place in the page."""
+
+    place: int
+    value: str
+    link_chars: int
+
+
+@dataclass(slots=True)
+class Element:
+    """A block element. ``label`` is its tag with the words of its class, or else of its id."""
+
+    tag: str
+    label: str
+    clutter: bool = False
+    children: list["Element | Text"] = field(default_factory=list)
+
+
+def parse_page(html: str) -> tuple[Element, list[Text]]:
+    """The page's root and all its texts in order. Unclosed, stray and cut-off tags are tolerated."""
+    stack, opened = [Element("html", "html")], Counter()
+    texts, pieces, link_chars, in_link, muted = [], [], 0, False, None
+    tokens = iter([*TOKEN.split(html), None, "", "br", ""])
+    for text, _, closing, tag, attributes in zip(*[tokens] * 5):
+        if text and not muted:
+            pieces.append(unescape(text))
+            link_chars += len(text) * in_link
+        tag = tag and tag.lower()
+        if tag not in BLOCKS and tag not in BREAKS:
+            if tag == "a":
+                in_link = not closing and "href" in attributes.lower()
+            if closing and tag == muted:
+                muted = None
+            elif attributes and not (muted or opened["pre"] or tag in VOID) and _describe(tag, attributes).clutter:
+                muted = tag
+            continue
+
+        if pieces and (value := " ".join("".join(pieces).split())):
+            texts.append(Text(len(texts), value, min(link_chars, len(value))))
+            stack[-1].children.append(texts[-1])
+        pieces, link_chars, muted = [], 0, None
+        if closing and opened[tag]:
+            in_link, remaining = False, opened[tag] - 1
+            while opened[tag] > remaining:
+                opened[stack.pop().tag] -= 1
+        elif not closing and tag in BLOCKS:
+            while stack[-1].tag == "p" or stack[-1].tag in ENDED_BY.get(tag, ()):
+                opened[stack.pop().tag] -= 1
+            element = _describe(tag, attributes)
+            stack[min(len(stack), MAX_DEPTH) - 1].children.append(element)
+            stack.append(element)
+            opened[tag] += 1
+    return stack[0], texts
+
+
+def _describe(tag: str, attributes: str) -> Element:
+    clutter = tag in CLUTTER_TAGS or tag == "form"
+    if not attributes:
+        return Element(tag, tag, clutter)
+    words = {}
+    for name, *values in NAMING_ATTRIBUTE.findall(attributes):
+        # A name like "has-sidebar" or "tag-social" describes the page rather than the element.
+        own = re.sub(r"\b(?:has|with|no|tag|category)[-_]\S+", "", "".join(values))
+        words[name.lower()] = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", own)]
+    named = any(not CLUTTER_WORDS.isdisjoint(found) for found in words.values())
+    label = ".".join([tag, *(words.get("class") or words.get("id", ()))])
+    return Element(tag, label, clutter or named or bool(HIDDEN.search(attributes)))

@@ -3,12 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetally.llm.corpus import read_corpus_table
+from storetally.llm.chat_format import format_conversations, read_back
+from storetally.llm.chat_layouts import as_record, canonical_turns, map_records
+from storetally.llm.corpus import read_corpus_table, with_label
 from storetally.llm.decontamination import find_contamination
 from storetally.llm.language import fit_languages, identify_languages
+from storetally.llm.lm_scoring import fit_contrast, score_contrast
+from storetally.llm.main_text import extract_main_text
 from storetally.llm.mixing import plan_mix, repeating_weights
+from storetally.llm.near_duplicates import duplicate_classes
 from storetally.llm.quality_classifier import fit_quality_model, score_quality
 from storetally.llm.quality_rules import judge_documents
+from storetally.llm.secret_patterns import RULES
+from storetally.llm.secret_scan import bootstrap_secret_model, scan_secrets
 
 SOURCE_WEIGHTS = repeating_weights(1, 2, 3)
 GOOD_FROM_SCORE = 0.3
@@ -23,6 +30,30 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the fixed rules find."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return scan_secrets(docs, bootstrap_secret_model(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
+        F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page."""
+    texts = extract_main_text(read_corpus_table(spark, sf_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's chance of being good, under a model that has not seen the fifth marked ``held_out``."""
     docs, held_out = read_corpus_table(spark, sf_dir, "documents"), _in_fold(0, of=5)
@@ -31,6 +62,12 @@ def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, and digest what can be read back from the output."""
+    records = conversations.select("conv_id", "turn", as_record("role", "text").alias("record"))
+    return read_back(format_conversations(canonical_turns(map_records(records))))
+
+
 def document_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's rule statistics, and whether the rules and the isolation forest keep it."""
     judged = judge_documents(read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "labels"))
@@ -38,6 +75,12 @@ def document_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly", "threshold")
 
 
+def document_cross_entropies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's loss under a model of the documents labelled good, less that under a model of all documents."""
+    docs, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return score_contrast(docs, fit_contrast(with_label(docs, labels, "quality"), in_target=F.col("label")))
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of each document's words are quoted from the benchmark, and from which items."""
     docs, benchmark = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
@@ -51,6 +94,11 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one of them to keep."""
+    return duplicate_classes(read_corpus_table(spark, sf_dir, "documents")).drop("text_key")
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, beside its source's target."""
     mix = plan_mix(read_corpus_table(spark, sf_dir, "documents"), SOURCE_WEIGHTS)

@@ -1,0 +1,128 @@
+"""Labelled findings for training the secret network where no reviewed ones exist.
+
+A finding is a row of ``left``, ``value`` and ``right`` text and whether it ``is_secret``. Rules label some of the
+corpus's own candidates. Random credentials and harmless look-alikes, set into the corpus's prose, supply the kinds
+that it lacks. None of those credentials is real.
+"""
+
+import string
+import uuid
+from collections.abc import Iterator
+from random import Random
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storetally.llm.corpus import per_text, seeded_sample, text_key, whole_text
+from storetally.llm.secret_patterns import ANY_SIGN, HARMLESS, Candidate, candidate_spans, rule_spans, uncovered
+from storetally.storage.scratch import materialize
+
+FINDINGS = "findings array<struct<left: string, value: string, right: string, is_secret: boolean>>"
+EXCERPT_CHARS = 300
+PLAIN_PROSE = "Please read the notes below before you start the service, and write to us when a step does not work."
+
+ALPHANUMERIC = string.ascii_letters + string.digits
+# Publicly documented shapes of credentials: prefix, alphabet, and shortest and longest random part.
+CREDENTIAL_SHAPES = (
+    ("", ALPHANUMERIC, 16, 48),
+    ("", ALPHANUMERIC + "+/", 24, 64),
+    ("", string.ascii_lowercase + string.digits, 20, 40),
+    ("", "0123456789ABCDEF", 24, 64),
+    ("", "0123456789abcdef", 24, 64),
+    ("ASIA", string.ascii_uppercase + string.digits, 16, 16),
+    ("AIza", ALPHANUMERIC + "_-", 35, 35),
+    ("eyJ", ALPHANUMERIC + "_-.", 60, 120),
+    ("ghp_", ALPHANUMERIC, 36, 36),
+    ("sk_live_", ALPHANUMERIC, 24, 32),
+    ("xoxb-", ALPHANUMERIC + "-", 30, 50),
+)
+# How values turn up in text. Short passwords are recognisable only where they are named.
+NAMED_SETTINGS = ('pwd="{}"', "password: {}", "DB_PASS={}", "'auth': '{}',", "secret_key = {}", "sql://app:{}@host/db")
+OPEN_SETTINGS = ("{}", "{}", "{}", '"{}"', "({})", "{},", "{}.", "{}!!", "| {} |", "{}***")
+TOKEN_SETTINGS = ("Authorization: Bearer {}", "/v1/items?sig={}&page=2", "export CREDENTIAL={}", 'TOKEN = "{}"')
+HARMLESS_SETTINGS = ("id={}", '"name": "{}",', "version: {}", "see {}")
+PLACEHOLDERS = ("[REDACTED]", "********", "xxxxxxxxxx", "<your-key>", "${SECRET}", "YOUR_KEY_HERE", "os.environ[")
+
+
+def rule_findings(docs: DataFrame) -> DataFrame:
+    """The corpus's certain secrets as positives, and its candidates of a harmless shape as negatives."""
+
+    def label_by_rules(texts: pa.Array) -> dict[str, list]:
+        suspect = pc.if_else(pc.match_substring_regex(texts, ANY_SIGN), texts, "")
+        return {"findings": [list(_labelled_by_rules(text)) for text in suspect.to_pylist()]}
+
+    return docs.select(F.inline_outer(per_text(label_by_rules, FINDINGS, "text")["findings"])).dropna()
+
+
+def planted_findings(docs: DataFrame, excerpts: int = 1000, plantings: int = 12_000, seed: int = 0) -> DataFrame:
+    """The candidates in about ``plantings`` made-up values, set into a seeded sample of ``excerpts`` of the corpus."""
+    start = 1 + F.pmod(text_key(), F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(1))).cast("int")
+    prose = docs.select(whole_text(F.substring("text", start, F.lit(EXCERPT_CHARS))).alias("text"))
+    plain = docs.sparkSession.range(1).select(F.lit(PLAIN_PROSE).alias("text"))
+    carriers = materialize(seeded_sample(prose, ["text"], excerpts, seed).union(plain).distinct())
+    each = plantings // carriers.count() + 1
+
+    def plant_values(texts: pa.Array) -> dict[str, list]:
+        return {"findings": [list(_planted(text, each, Random(f"{seed} {text}"))) for text in texts.to_pylist()]}
+
+    return carriers.select(F.inline_outer(per_text(plant_values, FINDINGS, "text")["findings"])).dropna()
+
+
+def _labelled_by_rules(text: str) -> Iterator[tuple[str, str, str, bool]]:
+    certain = rule_spans(text)
+    for start, end in {(span.start, span.end) for span in certain}:
+        yield *Candidate.at(text, start, end), True
+    for start, end in uncovered(candidate_spans(text), certain):
+        if HARMLESS.fullmatch(text, start, end):
+            yield *Candidate.at(text, start, end), False
+
+
+def _planted(prose: str, count: int, random: Random) -> Iterator[tuple[str, str, str, bool]]:
+    tokens = prose.split(" ")
+    words = [token.lower() for token in tokens if token.isalpha()] + PLAIN_PROSE.lower().split()[:9]
+    for _ in range(count):
+        is_secret = random.random() < 0.4
+        setting, value = _credential(random, words) if is_secret else _look_alike(random, words)
+        cut, (opening, closing) = random.randint(0, len(tokens)), setting.split("{}")
+        before, after = " ".join([*tokens[:cut][-6:], opening]), " ".join([closing, *tokens[cut : cut + 4]])
+        text = before + value + after
+        for start, end in candidate_spans(text):
+            if len(before) <= start < len(before) + len(value):
+                yield *Candidate.at(text, start, end), is_secret
+
+
+def _credential(random: Random, words: list[str]) -> tuple[str, str]:
+    if random.random() < 0.25:
+        chosen = f"{random.choice(words).title()}{random.choice('!@#$_')}{random.randrange(10, 9999)}"
+        generated = "".join(random.choices(ALPHANUMERIC + "!#$%&*", k=random.randint(8, 18)))
+        return random.choice(NAMED_SETTINGS), random.choice([chosen, generated])
+    prefix, alphabet, shortest, longest = random.choice(CREDENTIAL_SHAPES)
+    token = prefix + "".join(random.choices(alphabet, k=random.randint(shortest, longest)))
+    return random.choice(NAMED_SETTINGS + OPEN_SETTINGS + TOKEN_SETTINGS), token
+
+
+def _look_alike(random: Random, words: list[str]) -> tuple[str, str]:
+    def number(digits: int) -> str:
+        return "".join(random.choices(string.digits, k=digits))
+
+    names = random.choices(words, k=random.randint(2, 4))
+    if random.random() < 0.15:
+        return random.choice(NAMED_SETTINGS), random.choice([*PLACEHOLDERS, "_".join(names), ".".join(names), *names])
+    values = (
+        number(random.randint(10, 19)),
+        ".".join(str(random.randrange(256)) for _ in range(4)),
+        f"20{number(2)}-{number(2)}-{number(2)}{random.choice(['', f'T{number(2)}:{number(2)}'])}",
+        f"+{number(1)}-{number(3)}-{number(3)}-{number(4)}",
+        f"v{number(1)}.{number(2)}.{number(2)}-rc{number(1)}",
+        f"{names[0].upper()}-{number(4)}-{number(5)}",
+        f"{names[0]}.{number(2)}@{names[1]}{number(1)}.example.com",
+        f"{'_'.join(names)}_{number(2)}.{random.choice(['txt', 'mp4', 'tar.gz'])}",
+        f"https://example.org/{number(4)}/{random.choice('/-').join(names)}",
+        names[0] + "".join(map(str.title, names[1:])) + random.choice(["", "", number(2)]),
+        "".join(names) + number(random.randint(1, 4)),
+        str(uuid.UUID(int=random.getrandbits(128), version=4)),
+    )
+    value = random.choice(values)
+    return random.choice(OPEN_SETTINGS + HARMLESS_SETTINGS), value.upper() if random.random() < 0.1 else value

@@ -1,0 +1,121 @@
+"""A character convolutional network that reads a whole candidate and the text on either side of it."""
+
+import string
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import chain
+
+import numpy as np
+
+from storetally.llm.secret_patterns import Candidate
+from storetally.llm.text_blocks import Ragged
+from storetally.llm.training import Weights, descend, sigmoid
+
+# Character codes: ASCII as it is, one code for all other characters, and one that opens each part of a candidate.
+BEYOND_ASCII, OPENING = 128, 129
+PARTS = len(Candidate._fields)
+EMBEDDING, WIDTH, FILTERS, HIDDEN = 12, 5, 40, 32
+BATCH_ROWS, LEARNING_RATE = 48, 0.01
+# Characters convolved at a time, which bounds memory however long a candidate is.
+STRIDE = 2**15
+
+
+@dataclass(frozen=True)
+class SecretNetwork:
+    """Embedding, convolution and ReLU; the maximum and mean of each filter over each part; then two dense layers."""
+
+    weights: Weights
+
+    @classmethod
+    def train(cls, examples: Sequence[Candidate], labels: np.ndarray, steps: int, seed: int) -> "SecretNetwork":
+        """Minimise the logistic loss on seeded batches."""
+        random = np.random.default_rng(seed)
+        network = cls(_initial_weights(random))
+
+        def gradients() -> Weights:
+            batch = random.integers(len(examples), size=BATCH_ROWS)
+            return network.gradients([examples[row] for row in batch], labels[batch])
+
+        descend(network.weights, gradients, steps, LEARNING_RATE)
+        return network
+
+    def logits(self, candidates: Sequence[Candidate]) -> np.ndarray:
+        """Higher for likelier secrets. A candidate's score does not depend on the others."""
+        parts = _encode(candidates)
+        peaks, sums = np.zeros((2, len(parts.sizes), FILTERS), np.float32)
+        for start in range(0, len(parts.values), STRIDE):
+            end = min(start + STRIDE, len(parts.values))
+            responses = self._convolve(_windows(parts, start, end))[1]
+            touched = slice(np.searchsorted(parts.bounds, start, "right") - 1, np.searchsorted(parts.bounds, end))
+            firsts = np.maximum(parts.bounds[touched] - start, 0)
+            peaks[touched] = np.maximum(peaks[touched], np.maximum.reduceat(responses, firsts))
+            sums[touched] += np.add.reduceat(responses, firsts)
+        return self._decide(peaks, sums, parts.sizes)[2]
+
+    def gradients(self, candidates: Sequence[Candidate], labels: np.ndarray) -> Weights:
+        """The gradient of the candidates' mean logistic loss."""
+        weights, parts = self.weights, _encode(candidates)
+        codes = _windows(parts, 0, len(parts.values))
+        inputs, responses = self._convolve(codes)
+        peaks, sums = (pool.reduceat(responses, parts.bounds[:-1]) for pool in (np.maximum, np.add))
+        pooled, hidden, logits = self._decide(peaks, sums, parts.sizes)
+
+        by_logit = ((sigmoid(logits) - labels) / len(labels)).astype(logits.dtype)
+        by_hidden = np.outer(by_logit, weights["output"]) * (hidden > 0)
+        by_pooled, owners = (by_hidden @ weights["dense"].T).reshape(len(peaks), -1), parts.owners
+        by_peak, by_sum = by_pooled[:, :FILTERS], by_pooled[:, FILTERS:-1] / parts.sizes[:, None].astype(logits.dtype)
+        by_response = (by_peak[owners] * (responses == peaks[owners]) + by_sum[owners]) * (responses > 0)
+        by_input = (by_response @ weights["filters"].T).reshape(-1, EMBEDDING)
+        return {
+            "embedding": np.column_stack([np.bincount(codes.ravel(), pull, OPENING + 1) for pull in by_input.T]),
+            "filters": inputs.T @ by_response,
+            "filter_bias": by_response.sum(axis=0),
+            "dense": pooled.T @ by_hidden,
+            "dense_bias": by_hidden.sum(axis=0),
+            "output": by_logit @ hidden,
+        }
+
+    def _convolve(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        inputs = self.weights["embedding"].take(codes, axis=0).reshape(len(codes), -1)
+        return inputs, np.maximum(inputs @ self.weights["filters"] + self.weights["filter_bias"], 0)
+
+    def _decide(self, peaks: np.ndarray, sums: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        sizes = sizes[:, None].astype(peaks.dtype)
+        pooled = np.hstack([peaks, sums / sizes, np.tanh(sizes / 40)]).reshape(-1, len(self.weights["dense"]))
+        hidden = np.maximum(pooled @ self.weights["dense"] + self.weights["dense_bias"], 0)
+        return pooled, hidden, hidden @ self.weights["output"]
+
+
+def _initial_weights(random: np.random.Generator) -> Weights:
+    def layer(inputs: int, *outputs: int) -> np.ndarray:
+        return random.normal(0, inputs**-0.5, (inputs, *outputs))
+
+    # Characters of one class start out alike, so that the network generalises from few examples.
+    embedding = random.normal(0, 0.3, (OPENING + 1, EMBEDDING))
+    classes = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.punctuation, string.whitespace)
+    for dimension, members in enumerate(classes):
+        embedding[:, dimension] = np.isin(np.arange(OPENING + 1), list(members.encode()))
+    weights = {
+        "embedding": embedding,
+        "filters": layer(WIDTH * EMBEDDING, FILTERS),
+        "filter_bias": np.zeros(FILTERS),
+        "dense": layer(PARTS * (2 * FILTERS + 1), HIDDEN),
+        "dense_bias": np.zeros(HIDDEN),
+        "output": layer(HIDDEN),
+    }
+    return {name: values.astype(np.float32) for name, values in weights.items()}
+
+
+def _encode(candidates: Sequence[Candidate]) -> Ragged:
+    parts = list(chain.from_iterable(candidates))
+    characters = np.frombuffer("".join(f" {part}" for part in parts).encode("utf-32-le"), np.uint32)
+    encoded = Ragged.of_sizes(np.minimum(characters, BEYOND_ASCII), [len(part) + 1 for part in parts])
+    encoded.values[encoded.bounds[:-1]] = OPENING
+    return encoded
+
+
+def _windows(parts: Ragged, start: int, end: int) -> np.ndarray:
+    """For each position, the codes up to it. Before its part begins, the opening code repeats."""
+    places = np.arange(start, end)
+    openings = parts.bounds[np.searchsorted(parts.bounds, places, "right") - 1]
+    return parts.values[np.maximum(places[:, None] + np.arange(1 - WIDTH, 1), openings[:, None])].astype(np.intp)

@@ -1,0 +1,76 @@
+"""Where secrets certainly are in a text, and where they might be. Positions are code points, ends exclusive."""
+
+import re
+from typing import NamedTuple
+
+# For each kind of certain secret: its pattern, whose last group (or whole match) is the secret, and its least length.
+RULES = {
+    "assign": (re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""), 6),
+    "access": (re.compile(r"AKIA[A-Z0-9]{16,}"), 20),
+    "hex": (re.compile(r"[0-9a-f]{24,}"), 24),
+}
+
+# Candidates: long tokens with a digit or a change of case, values given to suggestive names, and passwords in URLs.
+LONG_TOKEN = re.compile(r"(?a)[\w+/.-]{9,}[\w+/]={0,2}")
+NOT_A_WORD = re.compile(r"[0-9]|[a-z][A-Z]")
+NAMED_VALUE = re.compile(
+    r"""(?ai)(?:pass(?:phrase|w(?:or)?d)?|pwd|secret|token|key|auth)["']? *[:=] *["']?([^\s"',;]{6,})"""
+)
+URL_PASSWORD = re.compile(r"://[^\s:/@]*:([^\s/@]{4,})@")
+
+# Whatever the patterns above can match holds one of these, so other texts need no closer look.
+ANY_SIGN = r"[0-9:=]|[a-z][A-Z]|AKIA|[a-f]{24}"
+
+# Shapes of candidates that are no credentials: numbers, dates, addresses and versions; UUIDs; words and numbers joined.
+HARMLESS = re.compile(
+    r"[\d+/._-]+|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|/*(?:(?:[A-Za-z]+\d?|\d+)[/._-]+)+(?:[A-Za-z]+|\d+)"
+)
+
+LEFT_CONTEXT, RIGHT_CONTEXT = 24, 12
+
+
+class Span(NamedTuple):
+    kind: str
+    start: int
+    end: int
+
+
+class Candidate(NamedTuple):
+    """A possible secret with the characters around it."""
+
+    left: str
+    value: str
+    right: str
+
+    @classmethod
+    def at(cls, text: str, start: int, end: int) -> "Candidate":
+        return cls(text[max(start - LEFT_CONTEXT, 0) : start], text[start:end], text[end : end + RIGHT_CONTEXT])
+
+
+def rule_spans(text: str) -> list[Span]:
+    """The certain secrets by start and then kind. Matches of one kind never overlap."""
+    found = (
+        Span(kind, *match.span(pattern.groups))
+        for kind, (pattern, least) in RULES.items()
+        for match in pattern.finditer(text)
+        if len(match[pattern.groups]) >= least
+    )
+    return sorted(found, key=lambda span: span.start)
+
+
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """The distinct (start, end) of all possible secrets, in order."""
+    spans = {match.span() for match in LONG_TOKEN.finditer(text) if NOT_A_WORD.search(match[0])}
+    spans.update(match.span(1) for pattern in (NAMED_VALUE, URL_PASSWORD) for match in pattern.finditer(text))
+    return sorted(spans)
+
+
+def uncovered(spans: list[tuple[int, int]], certain: list[Span]) -> list[tuple[int, int]]:
+    """The spans that lie within no certain one. Both lists are ordered by start."""
+    others, reach, waiting = [], 0, certain[::-1]
+    for start, end in spans:
+        while waiting and waiting[-1].start <= start:
+            reach = max(reach, waiting.pop().end)
+        if end > reach:
+            others.append((start, end))
+    return others

@@ -1,0 +1,38 @@
+"""The operators as pipeline stages: functions of a session, documents and the folder with the side tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from storetally.llm.corpus import read_corpus_table
+from storetally.llm.decontamination import drop_contaminated
+from storetally.llm.mixing import mixed_corpus, plan_mix
+from storetally.llm.near_duplicates import drop_near_duplicates
+from storetally.llm.quality_rules import drop_rejected
+from storetally.llm.queries import SOURCE_WEIGHTS
+from storetally.llm.secret_scan import bootstrap_secret_model, redact_secrets
+
+
+def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop what the rules or the forest reject. Null and empty texts go; long ones and repeated rows may stay."""
+    return drop_rejected(docs, read_corpus_table(spark, sf_dir, "labels"))
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row, with the lowest id, of each class of near duplicates. All null and empty texts are one class."""
+    return drop_near_duplicates(docs)
+
+
+def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop every row that quotes the benchmark anywhere in its text. Null and empty texts and repeated rows stay."""
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+
+
+def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep every row, with its secrets redacted and ``n_chars``, if there is one, counted anew. Null stays null."""
+    redacted = redact_secrets(docs, bootstrap_secret_model(docs))
+    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
+
+
+def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave out or repeat documents until sources have their weights. Texts without words go; repeated rows are one."""
+    return mixed_corpus(docs, plan_mix(docs, SOURCE_WEIGHTS))

@@ -17,10 +17,10 @@ BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 2**64)
 
 
-def in_blocks(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
-    """Cut columns into runs of rows of about ``BLOCK_BYTES``. No text is cut, so memory follows the longest one."""
+def in_blocks(texts: pa.Array, *others: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.Array, ...]]:
+    """Cut columns into runs of rows of about ``block_bytes``. No text is cut, so memory follows the longest one."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES
-    firsts = np.flatnonzero(run_starts((np.cumsum(sizes) - sizes) // BLOCK_BYTES))
+    firsts = np.flatnonzero(run_starts((np.cumsum(sizes) - sizes) // block_bytes))
     for start, end in pairwise([*firsts, len(texts)]):
         yield tuple(column[start:end] for column in (texts, *others))
 

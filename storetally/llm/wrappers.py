@@ -1,0 +1,203 @@
+"""Union-free regular expressions that describe all pages of a site.
+
+The idea is that of Crescenzi, Mecca and Merialdo, "RoadRunner" (VLDB 2001): one page is a wrapper already, and
+aligning a wrapper with the next page generalises it just enough to cover both. Texts that differ become slots, an
+element that one side lacks becomes optional, and elements that differ in number or order become a repeated group.
+Two wrappers align in the same way, so each task can start on its own pages.
+"""
+
+import json
+import zlib
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+from storetally.llm.html_blocks import Element, Text, parse_page
+
+TEXT = "#text"
+# A text belongs to the template once it has stood in its slot on all pages, among them this many different ones.
+WITNESSES = 4
+# Up to this many unnamed sibling boxes are told apart by position; more of them are a repetition.
+MAX_NUMBERED = 6
+
+
+class Slot(NamedTuple):
+    """What the pages held at one place.
+
+    ``fixed`` are the (checksum, length) of the texts that every one of them had there, and ``witnesses`` identify a few
+    of those pages. ``texts`` is filled only in the wrapper of a single page.
+    """
+
+    chars: int
+    link_chars: int
+    fixed: frozenset[tuple[int, int]]
+    witnesses: frozenset[int]
+    texts: Sequence[Text] = ()
+
+    @property
+    def template(self) -> frozenset[tuple[int, int]]:
+        """The texts that stay the same while the pages differ; copies of one page are no evidence of that."""
+        return self.fixed if len(self.witnesses) >= WITNESSES else frozenset()
+
+
+class Node(NamedTuple):
+    """An element with the groups between its tags, or a text slot. Siblings differ in ``kind``."""
+
+    kind: str
+    tag: str
+    clutter: bool
+    pages: int
+    body: tuple["Group", ...]
+    slot: Slot | None
+
+    def children(self) -> Iterator["Node"]:
+        return (node for group in self.body for node in group.nodes)
+
+    def descendants(self) -> Iterator["Node"]:
+        yield self
+        for child in self.children():
+            yield from child.descendants()
+
+    def __str__(self) -> str:
+        return TEXT if self.slot else f"<{self.tag}>{''.join(map(str, self.body))}</{self.tag}>"
+
+
+class Group(NamedTuple):
+    """One node, or several optional ones that repeat together and so may come in any order."""
+
+    nodes: tuple[Node, ...]
+    optional: bool
+    repeated: bool
+
+    def __str__(self) -> str:
+        inner = "".join(f"({node})?" for node in self.nodes) if len(self.nodes) > 1 else str(self.nodes[0])
+        suffix = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
+        return f"({inner}){suffix}" if suffix else inner
+
+
+def text_mark(text: Text) -> tuple[int, int]:
+    """How a wrapper remembers a text."""
+    return zlib.crc32(text.value.encode()), len(text.value)
+
+
+def page_wrapper(html: str) -> Node:
+    """The wrapper of a single page, in which siblings of one kind are already a repeated group."""
+    root, texts = parse_page(html)
+    longest = max(texts, key=lambda text: len(text.value), default=Text(0, "", 0))
+    return _fold("html", [root], frozenset(text_mark(longest)[:1]))
+
+
+def align(one: Node, other: Node) -> Node:
+    """A wrapper that matches all pages that either of two matches."""
+    if one.slot:
+        left, right = one.slot, other.slot
+        witnesses = frozenset(sorted(left.witnesses | right.witnesses)[:WITNESSES])
+        slot = Slot(left.chars + right.chars, left.link_chars + right.link_chars, left.fixed & right.fixed, witnesses)
+        return Node(*one[:3], one.pages + other.pages, (), slot)
+    return Node(*one[:3], one.pages + other.pages, tuple(_align_bodies(one.body, other.body)), None)
+
+
+def pruned(wrapper: Node, max_nodes: int) -> Node:
+    """The wrapper without the elements that the fewest pages have. Such pages supply them again when they are read."""
+    pages = sorted((node.pages for node in wrapper.descendants()), reverse=True)
+    if len(pages) <= max_nodes:
+        return wrapper
+
+    def prune(node: Node) -> Node:
+        kept = ([prune(child) for child in group.nodes if child.pages > pages[max_nodes]] for group in node.body)
+        return node._replace(body=tuple(group._replace(nodes=tuple(n)) for group, n in zip(node.body, kept) if n))
+
+    return prune(wrapper)
+
+
+def encode(wrapper: Node) -> bytes:
+    """The wrapper as compressed JSON, without any page's text."""
+
+    def plain(node: Node) -> list:
+        body = [[list(map(plain, group.nodes)), *group[1:]] for group in node.body]
+        return [*node[:4], body, node.slot and [*node.slot[:2], sorted(node.slot.fixed), sorted(node.slot.witnesses)]]
+
+    return zlib.compress(json.dumps(plain(wrapper)).encode())
+
+
+def decode(encoded: bytes) -> Node:
+    """The wrapper that :func:`encode` stored."""
+
+    def restore(plain: list) -> Node:
+        *head, body, slot = plain
+        groups = tuple(Group(tuple(map(restore, nodes)), *flags) for nodes, *flags in body)
+        return Node(*head, groups, slot and Slot(*slot[:2], frozenset(map(tuple, slot[2])), frozenset(slot[3])))
+
+    return restore(json.loads(zlib.decompress(encoded)))
+
+
+def _fold(kind: str, items: list[Element] | list[Text], witness: frozenset[int]) -> Node:
+    """One node for all of a page's items of one kind at one place."""
+    if kind == TEXT:
+        chars, link_chars = sum(len(text.value) for text in items), sum(text.link_chars for text in items)
+        return Node(TEXT, TEXT, False, 1, (), Slot(chars, link_chars, frozenset(map(text_mark, items)), witness, items))
+
+    members, sequences = {}, {}
+    for element in items:
+        kinds = _kinds(element)
+        sequences[kinds] = None
+        for child_kind, child in zip(kinds, element.children):
+            members.setdefault(child_kind, []).append(child)
+    nodes = {child_kind: _fold(child_kind, children, witness) for child_kind, children in members.items()}
+
+    body, *others = (tuple(_squares(kinds, nodes)) for kinds in sequences)
+    for other in others:
+        body = tuple(_align_bodies(body, other))
+    return Node(kind, items[0].tag, items[0].clutter, 1, body, None)
+
+
+def _kinds(parent: Element) -> tuple[str, ...]:
+    kinds = [TEXT if isinstance(child, Text) else child.label + "!" * child.clutter for child in parent.children]
+    for unnamed in ("div", "td"):
+        if 0 < kinds.count(unnamed) <= MAX_NUMBERED:
+            numbers = iter(range(MAX_NUMBERED))
+            kinds = [f"{kind}:{next(numbers)}" if kind == unnamed else kind for kind in kinds]
+    return tuple(kinds)
+
+
+def _squares(kinds: Sequence[str], nodes: dict[str, Node]) -> Iterator[Group]:
+    """Whatever lies between the first and last sibling of a kind repeats together."""
+    last, start, end = {kind: at for at, kind in enumerate(kinds)}, 0, 0
+    for at, kind in enumerate(kinds):
+        end = max(end, last[kind])
+        if at == end:
+            yield Group(tuple(nodes[name] for name in dict.fromkeys(kinds[start : end + 1])), False, end > start)
+            start = at + 1
+
+
+def _align_bodies(left: Sequence[Group], right: Sequence[Group]) -> Iterator[Group]:
+    in_left = {node.kind: at for at, group in enumerate(left) for node in group.nodes}
+    in_right = {node.kind: at for at, group in enumerate(right) for node in group.nodes}
+
+    def reach(groups: Sequence[Group], places: dict[str, int]) -> int:
+        return 1 + max(places.get(node.kind, -1) for group in groups for node in group.nodes)
+
+    i = j = 0
+    while i < len(left) or j < len(right):
+        if i < len(left) and not reach(left[i : i + 1], in_right):
+            yield left[i]._replace(optional=True)
+            i += 1
+        elif not reach(right[j : j + 1], in_left):
+            yield right[j]._replace(optional=True)
+            j += 1
+        else:
+            # Take groups from both sides until no kind among them occurs later.
+            end_i, end_j = i + 1, j
+            while (further := reach(left[i:end_i], in_right)) > end_j:
+                end_i, end_j = reach(right[j:further], in_left), further
+            yield _fuse(left[i:end_i], right[j:end_j])
+            i, j = end_i, end_j
+
+
+def _fuse(left: Sequence[Group], right: Sequence[Group]) -> Group:
+    nodes = {node.kind: node for group in left for node in group.nodes}
+    for node in (node for group in right for node in group.nodes):
+        # Within one page both sides hold the very same node, which must not be counted twice.
+        if nodes.setdefault(node.kind, node) is not node:
+            nodes[node.kind] = align(nodes[node.kind], node)
+    optional = any(all(group.optional or len(group.nodes) > 1 for group in side) for side in (left, right))
+    return Group(tuple(nodes.values()), optional, len(nodes) > 1 or left[0].repeated or right[0].repeated)
