@@ -1,0 +1,63 @@
+"""The results that SQL can state, for DuckDB and without any of the operators' shortcuts."""
+
+RULE_STATISTICS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, unnest([{'place': i, 'passage': words[i:i + 4]} FOR i IN range(1, len(words) - 3)]) AS found FROM texts
+), repeated AS (
+    SELECT doc_id, count(DISTINCT place) AS words
+    FROM (
+        SELECT doc_id, unnest(range(found.place, found.place + 5)) AS place
+        FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, found.passage) > 1)
+    )
+    GROUP BY doc_id
+)
+SELECT doc_id, len(texts.words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(repeated.words, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM texts LEFT JOIN repeated USING (doc_id)"""
+
+PLAIN_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_CONTAMINATION = f"""
+WITH texts AS (
+    SELECT doc_id, {PLAIN_WORDS} AS words FROM documents
+), items AS (
+    SELECT item_id::TEXT AS item_id, {PLAIN_WORDS} AS words, least(len(words), 10) AS size FROM benchmark
+), windows AS (
+    SELECT DISTINCT item_id, size, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS passage
+    FROM items WHERE size > 0
+), passages AS (
+    SELECT doc_id, unnest([{{'place': i, 'passage': words[i:i + size - 1]}} FOR i IN range(1, len(words) - size + 2)]) AS found
+    FROM texts, (SELECT DISTINCT size FROM windows)
+), hits AS (
+    SELECT doc_id, count(DISTINCT place) AS words, count(DISTINCT item_id) AS items,
+        string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS listed
+    FROM (
+        SELECT doc_id, item_id, unnest(range(found.place, found.place + size)) AS place
+        FROM passages JOIN windows ON found.passage = windows.passage
+    )
+    GROUP BY doc_id
+)
+SELECT doc_id, len(texts.words) AS n_words, coalesce(hits.words, 0) AS n_hit, coalesce(items, 0) AS n_items,
+    sha256(coalesce(listed, '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id)"""
+
+CONVERSATION_DIGESTS = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS speaker, coalesce(text, '') AS said,
+        if(speaker = 'assistant', said, '') AS trained
+    FROM conversations
+)
+SELECT conv_id, count(*) AS n_turns,
+    sha256(string_agg(speaker || chr(10) || said || chr(10), '' ORDER BY turn, speaker, said)) AS turns_sha256,
+    sum(length(trained))::BIGINT AS loss_chars,
+    sha256(string_agg(trained, '' ORDER BY turn, speaker, said)) AS loss_sha256,
+    sum(length(regexp_replace(speaker || ' ' || said, '\\|<turn>|<says>|</turn>', '..', 'g'))
+        - length(' ') + length('<turn><says></turn>'))::BIGINT AS formatted_chars
+FROM turns GROUP BY conv_id"""

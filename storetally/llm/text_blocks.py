@@ -15,6 +15,8 @@ ROW_BYTES = 256
 # An odd base for polynomial hashes modulo 2**64, and its inverse.
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 2**64)
+PAGE_BITS = 10
+PAGE = 2**PAGE_BITS
 
 
 def in_blocks(texts: pa.Array, *others: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.Array, ...]]:
@@ -96,18 +98,28 @@ class TextBlock:
         return np.concatenate([[0], ends[:-1] + 1]), ends
 
     def hashed(self, *span_sets: tuple[np.ndarray, np.ndarray]) -> list[Ragged]:
-        """For each set of spans, the 64-bit hashes of their bytes, by text."""
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.multiply(_powers(BASE, len(self.data)), self.data, out=sums[1:])
-        np.cumsum(sums, out=sums)
-        shifts = _powers(BASE_INVERSE, len(self.data))
-        return [
-            Ragged(
-                scramble((sums[ends] - sums[starts]) * shifts[starts] + ((ends - starts) << 8).astype(np.uint64)),
-                np.searchsorted(starts, self.offsets),
-            )
-            for starts, ends in span_sets
-        ]
+        """For each set of spans, the 64-bit polynomial hashes of their bytes, by text.
+
+        A byte's power is split into that of its page and that within the page, and only the latter is applied to all.
+        """
+        pages = len(self.data) // PAGE + 1
+        padded = np.pad(self.data, (1, pages * PAGE - len(self.data) - 1)).reshape(pages, PAGE)
+        sums = padded * _powers(BASE, PAGE)
+        np.cumsum(sums, axis=1, out=sums)
+        page_powers = _powers(BASE, pages, PAGE)
+        earlier_pages = np.cumsum(sums[:, -1] * page_powers) - sums[:, -1] * page_powers
+        page_shifts, shifts = _powers(BASE_INVERSE, pages, PAGE), _powers(BASE_INVERSE, PAGE)
+
+        def sum_before(places: np.ndarray) -> np.ndarray:
+            page = places >> PAGE_BITS
+            return earlier_pages[page] + page_powers[page] * sums.take(places)
+
+        def hash_spans(starts: np.ndarray, ends: np.ndarray) -> Ragged:
+            shifted = (sum_before(ends) - sum_before(starts)) * page_shifts[starts >> PAGE_BITS]
+            hashes = shifted * shifts[starts & (PAGE - 1)] + (ends - starts).view(np.uint64)
+            return Ragged(scramble(hashes), np.searchsorted(starts, self.offsets))
+
+        return [hash_spans(*spans) for spans in span_sets]
 
 
 def folded_words(texts: pa.Array) -> Ragged:
@@ -126,10 +138,6 @@ def word_windows(words: Ragged, length: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, left >= length
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    """The first powers of a base modulo 2**64, from the zeroth on, as an outer product of two short runs."""
-
-    def run(factor: int, length: int) -> np.ndarray:
-        return np.power(np.uint64(factor), np.arange(length, dtype=np.uint64))
-
-    return np.outer(run(pow(base, 1024, 2**64), count // 1024 + 1), run(base, 1024)).ravel()[:count]
+def _powers(base: int, count: int, step: int = 1) -> np.ndarray:
+    """Every ``step``-th power of a base modulo 2**64, from the zeroth on."""
+    return np.power(np.uint64(pow(base, step, 2**64)), np.arange(count, dtype=np.uint64))
