@@ -81,6 +81,6 @@ def yesterday(args: Namespace) -> date:
 def export_or_show(rows: DataFrame, args: Namespace) -> dict:
     """Export all rows as JSON lines if there is an ``--output``, and otherwise print the first ones."""
     if args.output:
-        return {"folder": write_json(rows, args.output)}
+        return {"folder": write_json(rows, args.output, f"{args.handler.__name__}.json")}
     rows.show(ROWS_SHOWN, truncate=60)
     return {"columns": rows.columns}

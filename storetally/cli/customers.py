@@ -9,7 +9,6 @@ from storetally.cli.command import command, export_or_show, now, responses_of, w
 from storetally.jobs import customers as jobs
 from storetally.operators.customer_lists import VIEWS, CustomerSearch, public_columns, sort_customers
 from storetally.sources.tables import read_table
-from storetally.storage.exports import current_export
 
 SEARCH_OPTIONS = ("--view", "--tier", "--search")
 
@@ -51,7 +50,7 @@ def list_customers(spark: SparkSession, args: Namespace) -> dict:
 def write_dashboard(spark: SparkSession, args: Namespace) -> dict:
     """Write the stored customers' headline figures and tier lists as HTML."""
     documents = jobs.write_dashboard(_stored_customers(spark, args), args.output)
-    return {"folder": current_export(spark, args.output), "documents": documents.count()}
+    return {"folder": f"{args.output}/{jobs.DASHBOARD_EXPORT}", "documents": documents.count()}
 
 
 @command("--warehouse", "--output", optional=SEARCH_OPTIONS)
@@ -59,11 +58,11 @@ def export_customers_csv(spark: SparkSession, args: Namespace) -> dict:
     """Export the stored customers that a search finds as CSV."""
     search = CustomerSearch(args.view, args.tier, args.search)
     exported = jobs.export_customers_csv(_stored_customers(spark, args), args.output, search)
-    return {"folder": current_export(spark, args.output), "customers": exported.count()}
+    return {"folder": f"{args.output}/{jobs.CSV_EXPORT}", "customers": exported.count()}
 
 
 @command("--output", one_of=["--input", "--landing"], optional=["--run-time", "--tz"])
 def export_customers_json(spark: SparkSession, args: Namespace) -> dict:
     """Export the customers in the storefront's responses as JSON lines."""
     exported = jobs.export_customers_json(responses_of(spark, args), args.output, args.run_time or now(args), args.tz)
-    return {"folder": current_export(spark, args.output), "customers": exported.count()}
+    return {"folder": f"{args.output}/{jobs.JSON_EXPORT}", "customers": exported.count()}

@@ -5,11 +5,10 @@ from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
-from storetally.cli.command import command, warehouse_of, yesterday
-from storetally.jobs import daily, morning, reports
+from storetally.cli.command import command, responses_of, warehouse_of, yesterday
+from storetally.jobs import daily, landed_days, morning, reports
 from storetally.shop import Shop
 from storetally.sources.tables import read_table
-from storetally.storage.exports import current_export
 
 
 def _tables(spark: SparkSession, args: Namespace) -> reports.DailyTables:
@@ -33,6 +32,12 @@ def run_daily(spark: SparkSession, args: Namespace) -> dict:
     return {"written": written, "missing": sources.missing()}
 
 
+@command("--warehouse", one_of=["--input", "--landing"], optional=["--day", "--tz", "--grain"])
+def run_landed_days(spark: SparkSession, args: Namespace) -> dict:
+    """Store the stats and campaigns of one report day or all from the complete ad and storefront crawls."""
+    return asdict(landed_days.run_landed_days(responses_of(spark, args), warehouse_of(spark, args), args.day, args.tz))
+
+
 @command("--input", "--warehouse", optional=["--tz"])
 def backfill_days(spark: SparkSession, args: Namespace) -> dict:
     """Fill in the shop figures of the days that the daily job missed."""
@@ -51,11 +56,11 @@ def write_commentary(spark: SparkSession, args: Namespace) -> dict:
 def write_reports(spark: SparkSession, args: Namespace) -> dict:
     """Write the HTML report of one day or all."""
     documents = reports.write_reports(_tables(spark, args), args.output)
-    return {"folder": current_export(spark, args.output), "documents": documents.count()}
+    return {"folder": f"{args.output}/{reports.REPORTS_EXPORT}", "documents": documents.count()}
 
 
 @command("--output", one_of=["--input", "--warehouse"], optional=["--day", "--tz"])
 def export_digests(spark: SparkSession, args: Namespace) -> dict:
     """Export the messenger digest of one day or all as JSON lines."""
     digests = reports.export_digests(_tables(spark, args), args.output)
-    return {"folder": current_export(spark, args.output), "digests": digests.count()}
+    return {"folder": f"{args.output}/{reports.DIGESTS_EXPORT}", "digests": digests.count()}

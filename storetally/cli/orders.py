@@ -5,10 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storetally.cli.command import UsageError, command, export_or_show, yesterday
+from storetally.cli.command import UsageError, command, export_or_show, now, yesterday
 from storetally.jobs import orders as jobs
+from storetally.jobs import publication
+from storetally.jobs.ingest import desk_orders
 from storetally.operators import fulfilment
-from storetally.sources.feeds import landed_oms_orders
 from storetally.sources.pages import read_landed_pages
 from storetally.sources.schemas import LINE_FIELDS, OMS_ITEM_TYPES
 from storetally.sources.tables import read_oms_orders
@@ -18,7 +19,7 @@ SOURCES = ("--input", "--landing")
 
 def _orders(spark: SparkSession, args: Namespace, item_fields: Sequence[str] = LINE_FIELDS) -> DataFrame:
     if args.landing:
-        return landed_oms_orders(read_landed_pages(spark, args.landing), args.max_pages)
+        return desk_orders(read_landed_pages(spark, args.landing), args.max_pages)
     if args.max_pages is not None:
         raise UsageError("--max-pages needs --landing, since extracted orders have no pages")
     return read_oms_orders(spark, args.input, item_fields)
@@ -45,3 +46,12 @@ def export_picking_list(spark: SparkSession, args: Namespace) -> dict:
 def list_memos(spark: SparkSession, args: Namespace) -> dict:
     """Show or export the orders that have an active staff memo."""
     return export_or_show(fulfilment.memo_order_details(_orders(spark, args, list(OMS_ITEM_TYPES))), args)
+
+
+@command("--input", "--output", optional=["--run-time", "--from", "--to", "--tz"])
+def publish_exports(spark: SparkSession, args: Namespace) -> dict:
+    """Replace the customer and order-line exports that a dashboard loads. Each date defaults to yesterday."""
+    first, last = args.first or yesterday(args), args.last or yesterday(args)
+    publication.publish_exports(spark, args.input, args.output, args.run_time or now(args), first, last, args.tz)
+    # One row per export.
+    return dict(publication.published_totals(spark, args.output).select("location", "records").collect())

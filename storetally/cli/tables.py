@@ -10,7 +10,6 @@ from storetally.jobs import ingest
 from storetally.jobs.customers import update_log
 from storetally.jobs.daily import last_stored_day
 from storetally.plans import named_queries
-from storetally.session import STREAM_SETTINGS
 from storetally.sources.tables import read_table, stream_files
 from storetally.streaming import tables as streams
 
@@ -39,10 +38,6 @@ def follow(spark: SparkSession, args: Namespace) -> dict:
     """Keep a table current from arriving Parquet files. Chat counts also need --input for the allow-list."""
     if args.table == "chat_intent_counts" and not args.input:
         raise UsageError("following chat_intent_counts needs --input for the allow-list")
-    for name, value in STREAM_SETTINGS.items():
-        if not spark.sparkContext.getConf().contains(name):
-            spark.conf.set(name, value)
-
     rows = stream_files(spark, args.landing, streams.STREAM_INPUTS[args.table](), args.files_per_batch)
     target = warehouse_of(spark, args), args.interval
     starts = {

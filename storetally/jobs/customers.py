@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetally.functions.dates import SHOP_TIME_ZONE
+from storetally.jobs.daily import report_impossible_times
 from storetally.operators import corrections
 from storetally.operators.crawls import crawl_completeness, of_complete_crawls
 from storetally.operators.customer_lists import CustomerSearch, public_columns, sort_customers
@@ -22,6 +23,10 @@ from storetally.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Where the exports lie in their output folder.
+JSON_EXPORT, BAD_PAGES_EXPORT = "customers_data.json", "bad_pages.json"
+CSV_EXPORT, DASHBOARD_EXPORT = "customers.csv", "dashboard"
+
 # The CSV export's columns and their headings.
 CSV_HEADINGS = {
     "name": "이름",
@@ -50,6 +55,7 @@ def rebuild_customers(orders: DataFrame, warehouse: Warehouse, tz: str = SHOP_TI
     """Replace ``customer_summary`` with the summary of all orders; returns the rows now stored."""
     table = warehouse["customer_summary"]
     table.replace(customer_summary(purchases(orders, tz)))
+    report_impossible_times(orders)
     stored = table.read().count()
     log.info("customer_summary holds %d customers", stored)
     return stored
@@ -113,14 +119,15 @@ def merge_corrections(orders: DataFrame, warehouse: Warehouse, tz: str = SHOP_TI
 def export_customers_json(responses: DataFrame, output: str, run_time: datetime, tz: str = SHOP_TIME_ZONE) -> DataFrame:
     """Export the customers in landed shop pages for the dashboard, highest spend first; returns the export.
 
-    Error and malformed pages are listed in a second export, ``<output>/bad_pages``.
+    Error and malformed pages are listed in a second export, ``bad_pages.json``.
     """
     with cached(decode_pages(responses, SHOP)) as decoded:
-        exports.write_json(quarantined_pages(decoded), f"{output}/bad_pages")
+        exports.write_json(quarantined_pages(decoded), output, BAD_PAGES_EXPORT)
         customers = sort_customers(customer_summary(purchases(scan_shop_orders(decoded), tz)))
         rows = public_columns(customers).withColumn("updated_at", F.lit(f"{run_time:%Y-%m-%d %H:%M}"))
-        log.info("customers exported to %s", exports.write_json(rows, output))
-    return exports.read_json(responses.sparkSession, output, rows.schema)
+        folder = exports.write_json(rows, output, JSON_EXPORT)
+    log.info("customers exported to %s", folder)
+    return exports.read_json(responses.sparkSession, folder, rows.schema)
 
 
 def export_customers_csv(customers: DataFrame, output: str, search: CustomerSearch | None = None) -> DataFrame:
@@ -128,12 +135,13 @@ def export_customers_csv(customers: DataFrame, output: str, search: CustomerSear
     search = search or CustomerSearch()
     found = sort_customers(customers.where(search.matches()))
     rows = found.withColumnRenamed(search.tier_column, "tier").select(*CSV_HEADINGS)
-    log.info("customers exported to %s", exports.write_csv(rows, output, list(CSV_HEADINGS.values())))
-    return exports.read_csv(customers.sparkSession, output, rows.schema)
+    folder = exports.write_csv(rows, output, CSV_EXPORT, list(CSV_HEADINGS.values()))
+    log.info("customers exported to %s", folder)
+    return exports.read_csv(customers.sparkSession, folder, rows.schema)
 
 
 def write_dashboard(customers: DataFrame, output: str) -> DataFrame:
     """Write the dashboard of a stored customer table as HTML files; returns the documents with their file names."""
     documents = checkpoint(dashboard_documents(customers))
-    log.info("dashboard written to %s", exports.write_documents(documents, output))
+    log.info("dashboard written to %s", exports.write_documents(documents, output, DASHBOARD_EXPORT))
     return documents

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetally.functions.dates import SHOP_TIME_ZONE
+from storetally.functions.dates import LAST_EPOCH_SECOND, SHOP_TIME_ZONE
 from storetally.jobs.steps import run_steps
 from storetally.operators import ads, analyses, competitors, daily
 from storetally.operators.runs import latest_runs
@@ -55,6 +55,14 @@ class DailySources:
         return replace(self, **{name: getattr(self, name).where(filters[name]) for name in present})
 
 
+def report_impossible_times(orders: DataFrame) -> int:
+    """Count and warn of the storefront orders dated beyond the year 9999, as times in milliseconds are."""
+    found = orders.where(F.col("order_time") > LAST_EPOCH_SECOND).count()
+    if found:
+        log.warning("%d orders have an order_time beyond the year 9999 and count as undated", found)
+    return found
+
+
 def upsert_daily_stats(stats: DataFrame, warehouse: Warehouse) -> None:
     """Insert or replace days in ``daily_stats``, unless a later run is already stored."""
     warehouse["daily_stats"].upsert(stats, newer_by="run_id")
@@ -71,10 +79,14 @@ def apply_runs(runs: DataFrame, orders: DataFrame, warehouse: Warehouse, tz: str
     upsert_daily_stats(daily.stats_at_start(latest_runs(runs), daily.day_orders_for(runs, orders, tz)), warehouse)
 
 
+def store_campaigns(campaigns: DataFrame, days: DataFrame, warehouse: Warehouse) -> None:
+    """Make these figures the content of the given report days in ``campaigns``."""
+    warehouse["campaigns"].replace_days(campaigns.select(*ads.CAMPAIGN_COLUMNS, "purchase_value"), days)
+
+
 def replace_campaign_days(campaign_rows: DataFrame, runs: DataFrame, warehouse: Warehouse) -> None:
     """Replace the runs' days in ``campaigns``. A run that fetched nothing clears its day."""
-    campaigns = ads.campaign_metrics(campaign_rows, runs).select(*ads.CAMPAIGN_COLUMNS, "purchase_value")
-    warehouse["campaigns"].replace_days(campaigns, runs)
+    store_campaigns(ads.campaign_metrics(campaign_rows, runs), runs, warehouse)
 
 
 def replace_competitor_days(listings: DataFrame, runs: DataFrame, warehouse: Warehouse) -> None:
@@ -116,6 +128,7 @@ def run_daily(
     def store_stats() -> None:
         orders = empty_table(warehouse.spark, "shop_orders") if sources.shop_orders is None else sources.shop_orders
         upsert_daily_stats(daily.daily_stats(runs, daily.day_orders_for(runs, orders, tz)), warehouse)
+        report_impossible_times(orders)
 
     steps = {"daily_stats": store_stats}
     if sources.ad_campaign_rows is not None:

@@ -1,12 +1,13 @@
 """Loading landed API responses into typed tables, with the broken ones set aside."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storetally.operators.crawls import crawl_completeness, of_complete_crawls
+from storetally.operators.crawls import crawl_completeness, of_complete_crawls, with_completeness
 from storetally.operators.customers import CONTACTS
 from storetally.operators.fulfilment import flatten_order_items
 from storetally.sources import feeds, pages, schemas
@@ -15,6 +16,8 @@ from storetally.storage.scratch import cached, materialize
 from storetally.storage.tables import StoredTable
 from storetally.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 OMS_LINES = pages.OMS.with_fields(f"{schemas.OMS_HEADER}, {schemas.oms_sections(schemas.LINE_FIELDS)}")
 # The input tables that can be made from responses, and their feeds.
 ORDER_FEEDS = {"shop_orders": pages.SHOP, "oms_orders": pages.OMS}
@@ -61,13 +64,31 @@ def ingest_pages(responses: DataFrame, feed: str, warehouse: Warehouse) -> DataF
     return table.read()
 
 
+def audited_pages(responses: DataFrame, feed: pages.Feed) -> tuple[DataFrame, DataFrame]:
+    """A feed's decoded responses and the completeness of its crawls, both stored for repeated use."""
+    decoded = materialize(pages.decode_pages(responses, feed))
+    return decoded, materialize(crawl_completeness(decoded))
+
+
+def desk_orders(responses: DataFrame, max_pages: int | None = None) -> DataFrame:
+    """The orders in order-management responses, which the order desk's operators take in place of ``oms_orders``.
+
+    The desk cannot wait for a crawl to be resumed, so half-fetched ones count too. Their orders are marked as not
+    ``complete``, and a warning says that others may be missing or out of date.
+    """
+    decoded, crawls = audited_pages(responses, pages.OMS)
+    if incomplete := crawls.where(~F.col("complete")).count():
+        log.warning("%d order crawls are incomplete, so orders may be missing or out of date", incomplete)
+    orders = feeds.scan_oms_orders(decoded, max_pages).where(F.col("order_no") != "")
+    return with_completeness(orders, crawls, "seq")
+
+
 def landed_orders(responses: DataFrame, name: str) -> DataFrame:
     """The ``shop_orders`` or ``oms_orders`` input table, made from that feed's complete crawls.
 
     Each order-management crawl becomes an extract. An incomplete one would wipe out the lines that it missed.
     """
-    decoded = materialize(pages.decode_pages(responses, ORDER_FEEDS[name]))
-    orders = of_complete_crawls(pages.numbered_records(decoded), materialize(crawl_completeness(decoded)), "seq")
+    orders = pages.numbered_records(of_complete_crawls(*audited_pages(responses, ORDER_FEEDS[name]), "page_id"))
     if name == "oms_orders":
         orders = orders.where(F.isnotnull("order_no")).withColumnRenamed("crawl_id", "extract_id")
     return orders.select(*schemas.table_schema(name).names)

@@ -1,0 +1,59 @@
+"""The daily job straight from landed ad and storefront responses, without a run log."""
+
+import logging
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.dates import SHOP_TIME_ZONE
+from storetally.jobs.daily import store_campaigns
+from storetally.jobs.ingest import audited_pages
+from storetally.operators import ads, daily
+from storetally.operators.crawls import of_complete_crawls, with_completeness
+from storetally.sources import feeds, pages
+from storetally.storage.scratch import materialize
+from storetally.storage.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class LandedDays:
+    """How many report days were stored, and how many crawls were left out as incomplete."""
+
+    days: int
+    crawls_rejected: int
+
+
+def run_landed_days(
+    responses: DataFrame, warehouse: Warehouse, day: date | None = None, tz: str = SHOP_TIME_ZONE
+) -> LandedDays:
+    """Store ``daily_stats`` and ``campaigns`` for one report day, or for all that complete crawls have data on.
+
+    Incomplete crawls are listed in ``rejected_daily_crawls`` and change nothing: a day keeps its stored ad figures,
+    campaigns or orders where the responses have none. So each feed may be landed on its own, and again.
+    """
+    ad_pages, ad_crawls = audited_pages(responses, pages.ADS)
+    shop_pages, shop_crawls = audited_pages(responses, pages.SHOP)
+    rejected = warehouse["rejected_daily_crawls"]
+    rejected.replace(ad_crawls.unionByName(shop_crawls).where(~F.col("complete")))
+
+    def of_day(rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnotnull("report_date") if day is None else F.col("report_date") == day)
+
+    insights = with_completeness(feeds.scan_ad_insights(ad_pages), ad_crawls, "page_no").where("complete")
+    insights = materialize(of_day(insights.withColumnRenamed("ad_date", "report_date")))
+    orders = pages.numbered_records(of_complete_crawls(shop_pages, shop_crawls, "page_id"))
+    latest, table = ads.landed_ad_days(insights), warehouse["daily_stats"]
+
+    stats = daily.landed_stats(insights, latest.where("level = 'account'"), of_day(daily.day_orders(orders, tz)))
+    stats = materialize(daily.keep_known_sides(stats, table.read()) if table.exists() else stats)
+    table.upsert(stats)
+    campaigns = latest.where("level = 'campaign'").withColumn("seq", pages.record_number("page_no"))
+    store_campaigns(campaigns, insights.where(F.isnotnull("campaign_name")), warehouse)
+
+    result = LandedDays(stats.count(), rejected.read().count())
+    log.info("%s", result)
+    return result

@@ -13,7 +13,6 @@ from storetally.jobs.sales import refresh_sales
 from storetally.jobs.steps import run_steps
 from storetally.operators.commentary import LanguageModel
 from storetally.sources.tables import has_table, read_oms_orders
-from storetally.storage.exports import current_export
 from storetally.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,7 +40,7 @@ def run_morning(
     model: LanguageModel | None = None,
     tz: str = SHOP_TIME_ZONE,
 ) -> MorningResult:
-    """Store a day's figures and sales lines, have the model comment, and write to ``<output>/<day>``.
+    """Store a day's figures and sales lines, have the model comment, and export its report and digest.
 
     The tables come first and the texts are made from them, so a failing model or report never costs the
     day's figures. A missing input leaves its part out. Running a day again replaces what it wrote.
@@ -62,10 +61,10 @@ def run_morning(
         commentary = reports.write_commentary(prompts, model, warehouse)
 
     tables = reports.DailyTables.stored(warehouse, day)
-    report, digest = f"{output}/{day}/report", f"{output}/{day}/digest"
-    reports.write_reports(tables, report)
-    reports.export_digests(tables, digest)
-    return MorningResult(written, commentary, current_export(spark, report), current_export(spark, digest))
+    names = f"report_{day}", f"digest_{day}.json"
+    reports.write_reports(tables, output, names[0])
+    reports.export_digests(tables, output, names[1])
+    return MorningResult(written, commentary, *(f"{output}/{name}" for name in names))
 
 
 def _refresh_day(data_dir: str, warehouse: Warehouse, day: date) -> list[str]:

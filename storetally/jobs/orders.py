@@ -13,6 +13,9 @@ from storetally.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
+# Where the exports lie in their output folder.
+LINES_EXPORT, PICKING_LIST_EXPORT = "orders_with_products.json", "picking_list.csv"
+
 EXPORTED_LINE = [
     "order_no",
     "line_no",
@@ -52,8 +55,8 @@ def export_order_lines(orders: DataFrame, output: str, first: date, last: date,
     lines = fulfilment.order_lines(orders, [tab] if tab else None, first, last)
     rows = lines.withColumn("order_date", F.col("order_date").cast("date")).select(*EXPORTED_LINE)
     written = Observation()
-    folder = exports.write_json(rows.observe(written, *fulfilment.line_counts()), output)
-    return _report(folder, written, exports.read_json(orders.sparkSession, output, rows.schema))
+    folder = exports.write_json(rows.observe(written, *fulfilment.line_counts()), output, LINES_EXPORT)
+    return _report(folder, written, exports.read_json(orders.sparkSession, folder, rows.schema))
 
 
 def export_picking_list(
@@ -62,5 +65,5 @@ def export_picking_list(
     """Export the lines awaiting shipment as CSV, with the lines of an order next to each other."""
     lines = checkpoint(fulfilment.shipping_backlog(orders, first, last).orderBy("order_no", "line_no"))
     written = Observation()
-    folder = exports.write_csv(lines.observe(written, *fulfilment.line_counts()).drop("line_no"), output)
-    return _report(folder, written, lines)
+    counted = lines.observe(written, *fulfilment.line_counts()).drop("line_no")
+    return _report(exports.write_csv(counted, output, PICKING_LIST_EXPORT), written, lines)

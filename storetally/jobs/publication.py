@@ -1,0 +1,52 @@
+"""Publishing the two exports that a dashboard loads, and checking what it then finds."""
+
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from storetally.functions.dates import SHOP_TIME_ZONE
+from storetally.functions.numbers import or_zero
+from storetally.jobs.customers import JSON_EXPORT, export_customers_json
+from storetally.jobs.orders import LINES_EXPORT, export_order_lines
+from storetally.jobs.steps import run_steps
+from storetally.sources.tables import read_oms_orders, read_table
+from storetally.storage.exports import read_json
+
+
+def publish_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    run_time: datetime,
+    first: date,
+    last: date,
+    tz: str = SHOP_TIME_ZONE,
+) -> None:
+    """Replace the customer export and the order lines of a date range in the output folder, each on its own."""
+    responses, orders = read_table(spark, data_dir, "api_pages"), read_oms_orders(spark, data_dir)
+    steps = {
+        JSON_EXPORT: lambda: export_customers_json(responses, output, run_time, tz),
+        LINES_EXPORT: lambda: export_order_lines(orders, output, first, last),
+    }
+    run_steps(spark, steps)
+
+
+def published_totals(spark: SparkSession, output: str) -> DataFrame:
+    """One row per export, with the records, amount and dates that a reader finds at its ``location``."""
+
+    def totals(name: str, fields: str, amount: Column, first: str, last: str) -> DataFrame:
+        return read_json(spark, f"{output}/{name}", f"{fields}, updated_at string").agg(
+            F.lit(name).alias("location"),
+            F.count("*").alias("records"),
+            or_zero(F.sum(amount)).alias("amount"),
+            F.min(first).alias("first_date"),
+            F.max(last).alias("last_date"),
+            F.min("updated_at").alias("updated_at"),
+        )
+
+    customer = "total_amount bigint, first_order date, last_order date"
+    line = "qty bigint, price bigint, order_date date"
+    return totals(JSON_EXPORT, customer, F.col("total_amount"), "first_order", "last_order").union(
+        totals(LINES_EXPORT, line, F.col("qty") * F.col("price"), "order_date", "order_date")
+    )

@@ -24,6 +24,9 @@ from storetally.storage.warehouse import DATED_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Where the exports lie in their output folder.
+REPORTS_EXPORT, DIGESTS_EXPORT, CONTEXT_EXPORT = "reports", "digests.json", "analysis_context.json"
+
 
 @dataclass(frozen=True)
 class DailyTables:
@@ -77,27 +80,29 @@ class CommentaryResult:
     failed: int
 
 
-def write_reports(tables: DailyTables, output: str) -> DataFrame:
+def write_reports(tables: DailyTables, output: str, name: str = REPORTS_EXPORT) -> DataFrame:
     """Write each day's HTML report; returns the documents with their file names."""
     documents = report_documents(
         tables.stats, tables.campaigns, tables.briefings, tables.competitor_lists, tables.competitor_analyses
     )
-    log.info("reports written to %s", exports.write_documents(documents, output))
+    log.info("reports written to %s", exports.write_documents(documents, output, name))
     return documents
 
 
-def export_digests(tables: DailyTables, output: str) -> DataFrame:
+def export_digests(tables: DailyTables, output: str, name: str = DIGESTS_EXPORT) -> DataFrame:
     """Export each day's ``digest`` as JSON lines, for a messenger client to send; returns the export."""
     digests = daily_digest(tables.stats, tables.campaigns, tables.competitor_analyses).select("report_date", "digest")
-    log.info("digests written to %s", exports.write_json(digests, output))
-    return exports.read_json(digests.sparkSession, output, digests.schema)
+    folder = exports.write_json(digests, output, name)
+    log.info("digests written to %s", folder)
+    return exports.read_json(digests.sparkSession, folder, digests.schema)
 
 
 def export_analysis_context(stats: DataFrame, campaigns: DataFrame, output: str) -> DataFrame:
     """Export the record that a model gets for each day as JSON lines; returns the export."""
     context = analysis_context(stats, campaigns)
-    log.info("analysis context written to %s", exports.write_json(context, output))
-    return exports.read_json(context.sparkSession, output, context.schema)
+    folder = exports.write_json(context, output, CONTEXT_EXPORT)
+    log.info("analysis context written to %s", folder)
+    return exports.read_json(context.sparkSession, folder, context.schema)
 
 
 def daily_prompts(tables: DailyTables) -> DataFrame:

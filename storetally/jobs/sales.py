@@ -73,8 +73,8 @@ def _load(rows: DataFrame, files: DataFrame, warehouse: Warehouse) -> LoadResult
 
 
 def refresh_sales(extracts: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the extracted days in ``product_sales``. Only the folders of those days are rewritten."""
-    table, lines = warehouse["product_sales"], sales_lines.oms_lines_to_sales(extracts)
+    """Replace the extracted days in ``product_sales``. Only the lines of those days are written again."""
+    table, lines = warehouse["product_sales"], materialize(sales_lines.oms_lines_to_sales(extracts))
     if not table.exists():
         table.replace(lines.limit(0))
     days = checkpoint(sales_lines.newest_extracts(lines))
@@ -88,4 +88,4 @@ def write_sales_report(lines: DataFrame, output: str) -> dict[str, str]:
         "best_sellers_per_year": products.top_products_per_year(lines).orderBy("year", "rank"),
         "monthly_units": products.monthly_quantity_grid(lines).orderBy("year"),
     }
-    return {name: write_csv(sheet, f"{output}/{name}") for name, sheet in sheets.items()}
+    return {name: write_csv(sheet, output, f"{name}.csv") for name, sheet in sheets.items()}

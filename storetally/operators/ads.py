@@ -58,15 +58,16 @@ def campaign_metrics(campaign_rows: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def landed_ad_days(insights: DataFrame) -> DataFrame:
-    """Landed ad records as each day's latest crawl left them, with their returns.
+    """Landed ad records as each day's latest ``complete`` crawl left them, with their returns.
 
-    A day has at most one row of ``level`` account, the first that the crawl lists, and one row of
-    level campaign for each campaign record with spend.
+    A day has at most one row of ``level`` account, the first that the crawl lists, and one row of level campaign
+    for each campaign record with spend. Only where no complete crawl has that level does an incomplete one stand in.
     """
     level = F.when(F.col("campaign_name").isNull(), "account").otherwise("campaign")
     dated = insights.withColumnRenamed("ad_date", "report_date").withColumn("level", level)
+    best = F.max_by("crawl_id", F.struct("complete", "crawl_id"))
     # Two rows per calendar day, so safe to broadcast.
-    crawls = dated.groupBy("report_date", "level").agg(F.max("crawl_id").alias("crawl_id"))
+    crawls = dated.groupBy("report_date", "level").agg(best.alias("crawl_id"))
     latest = dated.join(F.broadcast(crawls), ["report_date", "level", "crawl_id"], "left_semi")
     accounts = first_per_key(latest.where("level = 'account'"), ["report_date"], F.struct("page_no", "position"))
     return with_returns(latest.where("level = 'campaign' AND spend > 0").unionByName(accounts))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storetally.functions.numbers import or_zero
 from storetally.scaling.joins import join_lookup
 from storetally.scaling.sizes import measured
-from storetally.sources.pages import ERROR, GOOD, MALFORMED, RATE_LIMITED
+from storetally.sources.pages import ADS, ERROR, GOOD, MALFORMED, RATE_LIMITED
 from storetally.storage.scratch import materialize
 
 CRAWL_KEY = ["feed", "crawl_id"]
@@ -16,15 +16,17 @@ OUTCOME_COUNTS = {"good": GOOD, "rate_limited": RATE_LIMITED, "errors": ERROR, "
 def crawl_completeness(decoded: DataFrame) -> DataFrame:
     """Per crawl: its responses by outcome, the pages that are missing and the one to resume from.
 
-    The first good response says how many pages to expect. Those numbers are never enumerated, so a
-    corrupt page total costs nothing.
+    The first good response says how many pages to expect; the ad platform does not, so there the highest page
+    requested counts. Those numbers are never enumerated, so a corrupt page total costs nothing.
     """
-    responses = materialize(decoded.select(*CRAWL_KEY, "page_id", "page_no", "first_page", "outcome", "total_pages"))
+    columns = ("page_id", "page_no", "first_page", "outcome", "total_pages")
+    responses = materialize(decoded.select(*CRAWL_KEY, *columns).distinct())
     is_good = F.col("outcome") == GOOD
+    announced = F.min_by("total_pages", F.when(is_good, F.col("page_id")))
     crawls = measured(
         responses.groupBy(*CRAWL_KEY, "first_page").agg(
             *(F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in OUTCOME_COUNTS.items()),
-            F.min_by("total_pages", F.when(is_good, F.col("page_id"))).alias("expected_pages"),
+            F.when(F.col("feed") == ADS.name, F.max("page_no")).otherwise(announced).alias("expected_pages"),
         )
     )
 
@@ -50,6 +52,12 @@ def of_complete_crawls(rows: DataFrame, crawls: DataFrame, salt_by: str) -> Data
     return join_lookup(rows, crawls.where("complete"), ["crawl_id"], salt_by, "left_semi", frequency="good")
 
 
+def with_completeness(rows: DataFrame, crawls: DataFrame, salt_by: str) -> DataFrame:
+    """The rows of one feed, each with whether its crawl is ``complete``."""
+    verdicts = crawls.select("crawl_id", "complete", "good")
+    return join_lookup(rows, verdicts, ["crawl_id"], salt_by, frequency="good").select(*rows.columns, "complete")
+
+
 def _first_gaps(fetched: DataFrame) -> DataFrame:
     """Each crawl's distinct pages and its lowest index without one, which is 0 or follows a fetched page."""
     marks = fetched.select(*CRAWL_KEY, F.posexplode(F.array("index", F.col("index") + 1, F.lit(0))))

@@ -12,7 +12,9 @@ from storetally.functions.text import render
 from storetally.operators.ads import account_metrics
 from storetally.operators.products import sales_coverage
 from storetally.operators.runs import latest_runs
+from storetally.storage.scratch import materialize
 
+AD_FIGURES = ("spend", "ad_roas", "ad_purchases", "ad_cpa", "ad_revenue", "clicks", "impressions", "ctr", "add_to_cart")
 SHOP_FIGURES = ("shop_order_count", "shop_revenue", "shop_aov")
 RECENT_DAYS = 7
 MICROSECONDS_PER_HOUR = 3_600_000_000
@@ -83,6 +85,28 @@ def stats_at_start(runs: DataFrame, dated_orders: DataFrame) -> DataFrame:
     return _stats(account_metrics(runs), seen.groupBy("run_id").agg(*_count_and_sum()), "run_id")
 
 
+def landed_stats(days: DataFrame, accounts: DataFrame, dated_orders: DataFrame) -> DataFrame:
+    """Like :func:`daily_stats` for days without a run: the given ones, and those with orders."""
+    shop = materialize(dated_orders.groupBy("report_date").agg(*_count_and_sum()))
+    days = days.select("report_date").union(shop.select("report_date")).distinct()
+    no_run = {"run_id": F.lit(None).cast("bigint"), "started_at": F.lit(None).cast("timestamp")}
+    figures = days.join(accounts, "report_date", "left").withColumn("has_ads", F.isnotnull("spend"))
+    return _stats(figures.fillna(0).withColumns(no_run), shop, "report_date")
+
+
+def keep_known_sides(stats: DataFrame, stored: DataFrame) -> DataFrame:
+    """New stats in which a day's missing ad or shop figures are the stored ones rather than zeros."""
+    known = stats.join(stored.select("report_date", F.struct("*").alias("stored")), "report_date", "left")
+    sides = {"has_ads": ("has_ads", *AD_FIGURES), "has_shop": ("has_shop", *SHOP_FIGURES)}
+    merged = {
+        name: F.coalesce(F.when(~F.col(present), F.col(f"stored.{name}")), name)
+        for present, names in sides.items()
+        for name in names
+    }
+    returns = shop_roas(F.col("shop_revenue"), F.col("spend"))
+    return known.withColumns(merged).withColumn("shop_roas", returns).drop("stored")
+
+
 def missing_days(stats: DataFrame) -> DataFrame:
     """The calendar days between the first and the last ``report_date`` that have no row."""
     span = stats.agg(F.sequence(F.min("report_date"), F.max("report_date")).alias("days"))

@@ -107,8 +107,10 @@ def order_lines(
     return _to_lines(current_orders(orders, columns, selects_order(tabs, first, last)))
 
 
-def shipping_backlog(orders: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
-    """The lines awaiting shipment, each with the recipient of its order's first delivery."""
+def shipping_backlog(
+    orders: DataFrame, first: date | None = None, last: date | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The lines awaiting shipment, each with the recipient of its order's first delivery and the columns to keep."""
     delivery = first_delivery(F.col("order_delivery_list"))
     recipient = [
         delivery["receiver"].alias("receiver"),
@@ -116,7 +118,7 @@ def shipping_backlog(orders: DataFrame, first: date | None = None, last: date |
         delivery["zipcode"].alias("zipcode"),
         delivery["address"].alias("address"),
     ]
-    columns = [_order_day(), *_header("channel", "orderer"), *recipient, _items()]
+    columns = [_order_day(), *_header("channel", "orderer"), *recipient, *keep, _items()]
     lines = _to_lines(current_orders(orders, columns, selects_order([AWAITING_SHIPMENT], first, last)))
     return lines.select("order_no", "line_no", *(name for name in lines.columns[1:] if name != "line_no"))
 

@@ -150,13 +150,13 @@ def newest_extracts(lines: DataFrame) -> DataFrame:
 def apply_extracts(stored: DataFrame, extracted: DataFrame, extracted_days: DataFrame | None = None) -> DataFrame:
     """Merge extracted lines into stored ones: each day keeps the lines of its newest extract.
 
-    Lines without a status or a date are never replaced. An order row that is already stored is
+    Lines without a status or a date are never replaced. A row of an extract that is already stored is
     skipped, and an older extract loses to a newer stored one, so extracts may come in any order,
     in pieces, or twice. A caller that has the :func:`newest_extracts` already may pass them.
     """
     days = newest_extracts(extracted) if extracted_days is None else extracted_days
     newest = newest_extracts(stored.select(*days.columns).union(days)).withColumnRenamed("extract_id", "newest")
-    lines = stored.unionByName(extracted.join(stored, "seq", "left_anti"))
+    lines = stored.unionByName(extracted.join(stored, ORIGIN_COLUMNS, "left_anti"))
     survives = F.col("extract_id").eqNullSafe(F.col("newest")) | F.col("newest").isNull() | (or_blank("status") == "")
     # One row per calendar day, so safe to broadcast.
     return lines.join(F.broadcast(newest), "order_date", "left").where(survives).select(*stored.columns)

@@ -1,23 +1,28 @@
 """Queries over landed API responses."""
 
 from dataclasses import asdict
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetally.jobs.customers import export_customers_json, update_customers
-from storetally.jobs.ingest import ingest_pages, landed_orders
+from storetally.jobs.ingest import audited_pages, desk_orders, ingest_pages, landed_orders
+from storetally.jobs.landed_days import run_landed_days
+from storetally.jobs.publication import publish_exports, published_totals
 from storetally.jobs.sales import read_product_sales, refresh_sales
 from storetally.operators import ads
-from storetally.operators.crawls import crawl_completeness
+from storetally.operators.crawls import crawl_completeness, with_completeness
 from storetally.operators.fulfilment import shipping_backlog
+from storetally.plans.orders import EXPORT_FROM, EXPORT_TO
 from storetally.sources import feeds, pages
 from storetally.sources.tables import read_table
 from storetally.storage.scratch import materialize, scratch_folder
 from storetally.storage.warehouse import Warehouse
 
 EXPORT_TIME = datetime(2025, 7, 2, 9, 0)
+# The run time and order dates of the publication that a later one has to replace.
+EARLIER_PUBLICATION = datetime(2025, 7, 1, 9, 0), date(2025, 1, 1), date(2025, 6, 29)
 
 
 def shop_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +58,9 @@ def oms_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_shipping_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines awaiting shipment straight from the order-management responses, before any extract.
 
-    One row per line with its recipient, each order as the latest crawl saw it.
+    One row per line with its recipient, each order as the latest crawl saw it, and whether that crawl is ``complete``.
     """
-    return shipping_backlog(feeds.landed_oms_orders(read_table(spark, data_dir, "api_pages")))
+    return shipping_backlog(desk_orders(read_table(spark, data_dir, "api_pages")), keep=["complete"])
 
 
 def landed_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +92,29 @@ def listing_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_ad_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each day's account row and spending campaigns straight from the latest landed responses.
 
-    One row per day and account or campaign. The platform restates figures, so only a day's latest crawl counts.
+    One row per day and account or campaign. The platform restates figures, so a day's latest complete crawl counts.
+    A day without one shows its latest half-fetched crawl, marked as not ``complete``.
     """
-    decoded = pages.decode_pages(read_table(spark, data_dir, "api_pages"), pages.ADS)
-    return ads.landed_ad_days(materialize(feeds.scan_ad_insights(decoded))).select(
-        "report_date", "level", *feeds.ARRIVAL, "campaign_name", "spend", "roas", "purchases", "cpa"
+    decoded, crawls = audited_pages(read_table(spark, data_dir, "api_pages"), pages.ADS)
+    insights = materialize(with_completeness(feeds.scan_ad_insights(decoded), crawls, "page_no"))
+    return ads.landed_ad_days(insights).select(
+        "report_date", "level", *feeds.ARRIVAL, "campaign_name", "spend", "roas", "purchases", "cpa", "complete"
     )
 
 
+def landed_daily_run(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """Run the daily job from the complete ad and storefront crawls, and read its two tables back.
+
+    One row per day with an ad record or an order: its figures, and the number and spend of its campaigns.
+    """
+    warehouse = Warehouse.temporary(spark)
+    run_landed_days(read_table(spark, data_dir, "api_pages"), warehouse, day)
+    stats = warehouse["daily_stats"].read().drop("run_id", "ad_revenue", "has_shop", "created_at")
+    totals = F.count("*").alias("campaign_count"), F.sum("spend").alias("campaign_spend")
+    campaigns = warehouse["campaigns"].read().groupBy("report_date").agg(*totals)
+    return stats.join(campaigns, "report_date", "left").fillna(0)
+
+
 def crawl_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the order crawls that lost pages, and where each must resume.
 
@@ -115,6 +135,17 @@ def customer_json_export(spark: SparkSession, data_dir: str, run_time: datetime
     return export_customers_json(read_table(spark, data_dir, "api_pages"), scratch_folder(spark, "export"), run_time)
 
 
+def export_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the customer and order-line exports twice, and total what a dashboard then finds at their paths.
+
+    One row per export. It describes the second publication alone, since that has replaced the first.
+    """
+    output = f"{scratch_folder(spark, 'export')}/published"
+    for publication in (EARLIER_PUBLICATION, (EXPORT_TIME, EXPORT_FROM, EXPORT_TO)):
+        publish_exports(spark, data_dir, output, *publication)
+    return published_totals(spark, output)
+
+
 def customer_update_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the customer table from the complete crawls and report the result in one row.
 

@@ -1,5 +1,6 @@
 """The results of the queries over landed responses in DuckDB SQL."""
 
+from storetally.plans.orders_sql import ORDER_LINES_EXPORT
 from storetally.plans.sales_sql import SALES_COLUMNS
 from storetally.plans.shared_sql import (
     ad_figures,
@@ -99,11 +100,12 @@ SELECT crawl_id, page_no, position, line_no, order_no, order_date, status, chann
 FROM lines"""
 
 LANDED_SHIPPING_BACKLOG = f"""
-WITH {RECORDS}, {LANDED_LINES}
+WITH {RECORDS}, {LANDED_LINES}, {CRAWLS}
 SELECT order_no, line_no, order_date, channel, coalesce(record ->> 'ordererName', '') AS orderer,
     coalesce(delivery ->> 'receiverName', '') AS receiver, coalesce(delivery ->> 'receiverCall', '') AS phone,
     coalesce(delivery ->> 'zipcode', '') AS zipcode,
     {strip("concat(delivery ->> 'addr1', ' ', delivery ->> 'addr2')")} AS address,
+    crawl_id IN (SELECT crawl_id FROM crawls WHERE feed = 'oms' AND crawls.complete) AS complete,
     product, option_name, qty, price
 FROM (SELECT *, record -> '$.orderDeliveryList[0]' AS delivery FROM lines)
 WHERE is_current AND status = 'OSS02' AND order_no <> ''"""
@@ -119,17 +121,50 @@ QUALIFY status = '' OR order_date IS NULL OR crawl_id = max(crawl_id) OVER (PART
 
 AD_PAGES_INGEST = f"WITH {RECORDS}, {INSIGHTS} SELECT * FROM insights"
 
+LATEST_INSIGHTS = """
+ad_crawls AS (
+    SELECT crawl_id, count(DISTINCT page_no) FILTER (usable AND page_no > 0) >= max(page_no) AS complete
+    FROM responses WHERE feed = 'ads' GROUP BY crawl_id
+), latest AS (
+    SELECT *, if(campaign_name IS NULL, 'account', 'campaign') AS level
+    FROM insights JOIN ad_crawls USING (crawl_id) WHERE ad_date IS NOT NULL
+    QUALIFY rank() OVER (PARTITION BY ad_date, campaign_name IS NULL ORDER BY complete DESC, crawl_id DESC) = 1
+)"""
+
 LANDED_AD_DAYS = f"""
-WITH {RECORDS}, {INSIGHTS}, latest AS (
-    SELECT *, if(campaign_name IS NULL, 'account', 'campaign') AS level FROM insights WHERE ad_date IS NOT NULL
-    QUALIFY crawl_id = max(crawl_id) OVER (PARTITION BY ad_date, campaign_name IS NULL)
-)
+WITH {RECORDS}, {INSIGHTS}, {LATEST_INSIGHTS}
 SELECT ad_date AS report_date, level, crawl_id, page_no, position, campaign_name, spend,
-    if(spend = 0, 0, {two_decimals("purchase_value / spend")}) AS roas, purchases, {per("spend", "purchases")} AS cpa
+    if(spend = 0, 0, {two_decimals("purchase_value / spend")}) AS roas, purchases, {per("spend", "purchases")} AS cpa,
+    complete
 FROM latest
 QUALIFY if(level = 'account', row_number() OVER (PARTITION BY ad_date, level ORDER BY page_no, position) = 1,
     spend > 0)"""
 
+LANDED_DAILY_RUN = f"""
+WITH {RECORDS}, {INSIGHTS}, {LATEST_INSIGHTS}, {LANDED_ORDERS}, {CRAWLS}, sides AS (
+    SELECT ad_date AS report_date, 1 AS accounts, spend, purchases, purchase_value,
+        clicks, impressions, ctr, add_to_cart
+    FROM latest WHERE complete AND level = 'account'
+    QUALIFY row_number() OVER (PARTITION BY ad_date ORDER BY page_no, position) = 1
+    UNION ALL BY NAME
+    SELECT ad_date AS report_date, (spend > 0)::INT AS campaign_count, greatest(spend, 0) AS campaign_spend
+    FROM latest WHERE complete AND level = 'campaign'
+    UNION ALL BY NAME
+    SELECT (to_timestamp(order_time) + INTERVAL 9 HOUR)::DATE AS report_date, 1 AS orders,
+        payment.payment_amount AS revenue
+    FROM landed_orders
+    WHERE order_time > 0 AND revenue > 0 AND crawl_id IN (SELECT crawl_id FROM crawls WHERE feed = 'shop' AND complete)
+), days AS (
+    SELECT report_date, coalesce(sum(COLUMNS(* EXCLUDE report_date)), 0) FROM sides GROUP BY report_date
+)
+SELECT report_date, accounts > 0 AS has_ads, spend,
+    if(spend = 0, 0, {two_decimals("purchase_value / spend")}) AS ad_roas, purchases AS ad_purchases,
+    {per("spend", "purchases")} AS ad_cpa, clicks::BIGINT AS clicks, impressions::BIGINT AS impressions, ctr,
+    add_to_cart, orders::BIGINT AS shop_order_count, revenue::BIGINT AS shop_revenue,
+    {per("revenue", "orders")} AS shop_aov, if(spend > 0, {two_decimals("revenue / spend")}, 0) AS shop_roas,
+    campaign_count::BIGINT AS campaign_count, campaign_spend
+FROM days"""
+
 LISTING_PAGES_INGEST = f"""
 WITH {RECORDS}
 SELECT crawl_id, page_no, position AS rank, coalesce(record ->> 'goodsName', '') AS name,
@@ -146,6 +181,15 @@ CUSTOMER_JSON_EXPORT = f"""
 WITH {RECORDS}, {LANDED_ORDERS}, {customers_of("landed_orders")}
 SELECT * EXCLUDE (cust_key, member_code), '2025-07-02 09:00' AS updated_at FROM customers"""
 
+EXPORT_PUBLICATION = f"""
+SELECT 'customers_data.json' AS location, count(*) AS records, coalesce(sum(total_amount), 0)::BIGINT AS amount,
+    min(first_order) AS first_date, max(last_order) AS last_date, min(updated_at) AS updated_at
+FROM ({CUSTOMER_JSON_EXPORT})
+UNION ALL
+SELECT 'orders_with_products.json', count(*), coalesce(sum(qty * price), 0)::BIGINT, min(order_date), max(order_date),
+    NULL
+FROM ({ORDER_LINES_EXPORT})"""
+
 CUSTOMER_UPDATE_RUN = f"""
 WITH {RECORDS}, {LANDED_ORDERS}, {CRAWLS}, used AS (
     SELECT * FROM landed_orders WHERE crawl_id IN (SELECT crawl_id FROM crawls WHERE feed = 'shop' AND complete)

@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 # This many compressed bytes already keep one core busy for about a second.
 SLOW_FROM_BYTES = 2**20
+QUOTED_FIELD = r'\uFEFF?"(?:[^"]++|"")*+"'
+MAX_BROADCAST_FILES = 200_000
 
 
 class NoExports(ValueError):
@@ -60,8 +62,7 @@ def _read_numbered(spark: SparkSession, reader: DataFrameReader, paths: Sequence
         F.regexp_replace("_metadata.file_path", r"\A[^:]*:/+", "").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
     )
-    # The list was just held in memory to plan the scan, so it is small enough to broadcast.
-    return content, F.broadcast(numbers)
+    return content, F.broadcast(numbers) if len(files) <= MAX_BROADCAST_FILES else numbers
 
 
 def read_workbook_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -73,13 +74,18 @@ def read_workbook_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def read_csv_exports(spark: SparkSession, paths: Sequence[str], multi_line: bool = True) -> DataFrame:
     """UTF-8 CSV files or folders of them as rows of cells. Paths that do not exist are skipped.
 
-    ``row_no`` sorts each file's rows in their order, and trailing empty cells do not count toward a
-    row's width. Where no cell holds a line break, ``multi_line=False`` splits large files over many tasks.
+    ``row_no`` sorts each file's rows in their order, and a row has as many cells as fields, empty ones
+    included. Where no cell holds a line break, ``multi_line=False`` splits large files over many tasks.
     """
     names = [f"cell_{position}" for position in range(layouts.MAX_WIDTH)]
-    reader = spark.read.format("csv").schema(", ".join(f"{name} string" for name in names))
-    content, numbers = _read_numbered(spark, reader.options(**CSV_QUOTING, multiLine=multi_line), paths)
-    width = F.coalesce(*(F.when(F.isnotnull(names[at]), at + 1) for at in reversed(range(len(names)))), F.lit(0))
+    reader = spark.read.format("csv").schema(", ".join(f"{name} string" for name in [*names, "record"]))
+    options = {**CSV_QUOTING, "multiLine": multi_line, "columnNameOfCorruptRecord": "record"}
+    content, numbers = _read_numbered(spark, reader.options(**options), paths)
+
+    # Spark gives null for both an empty field and a missing one, but hands over each record of another width as text.
+    separators = F.regexp_replace("record", f"{QUOTED_FIELD}|[^,]+", "")
+    filled = (F.when(F.isnotnull(name), at) for at, name in enumerate(names, 1))
+    width = F.greatest(F.coalesce(F.length(separators) + 1, F.lit(len(names))), *filled)
     rows = content.select(
         "file_path",
         F.struct("block_start", F.monotonically_increasing_id().alias("row")).alias("row_no"),

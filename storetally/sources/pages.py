@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from storetally.functions.json_text import parse_object
 from storetally.scaling.dedupe import latest_per_key
 from storetally.scaling.per_row import spread, with_computed
-from storetally.scaling.ranking import number_rows
 from storetally.sources import schemas
 
 GOOD, RATE_LIMITED, ERROR, MALFORMED = "good", "rate_limited", "error", "malformed"
 RATE_LIMIT_CODE = -7
 PAGE_KEY = ["crawl_id", "page_no"]
+RECORDS_PER_PAGE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,10 @@ LISTING = Feed("listing", schemas.LISTED_PRODUCT, camel_case=True)
 
 
 def land_pages(pages: DataFrame, folder: str) -> None:
-    """Add responses to a landing folder as JSON lines, the body untouched, one subfolder per feed."""
+    """Add responses to a landing folder as JSON lines, the body untouched, one subfolder per feed.
+
+    Landing a response again does no harm, since everything that reads responses counts a ``page_id`` once.
+    """
     pages.write.mode("append").partitionBy("feed").json(folder)
 
 
@@ -107,24 +110,30 @@ def decode_pages(pages: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def page_records(decoded: DataFrame) -> DataFrame:
-    """One ``record`` per row from the latest usable response to each page, with its ``position`` from 1."""
-    usable = decoded.where(F.col("records").isNotNull()).select(*PAGE_KEY, "page_id", "records")
-    entries = latest_per_key(usable, PAGE_KEY, "page_id").select(*PAGE_KEY, F.posexplode("records"))
-    return entries.select(*PAGE_KEY, (F.col("pos") + 1).alias("position"), F.col("col").alias("record"))
+def page_records(decoded: DataFrame, *kept: str) -> DataFrame:
+    """One ``record`` per row from the latest usable response to each page, with its ``position`` from 1.
+
+    ``kept`` names further columns of the response to pass on.
+    """
+    usable = decoded.where(F.isnotnull("records")).select(*PAGE_KEY, *dict.fromkeys(["page_id", *kept]), "records")
+    entries = latest_per_key(usable, PAGE_KEY, "page_id").select(*PAGE_KEY, *kept, F.posexplode("records"))
+    return entries.select(*PAGE_KEY, *kept, (F.col("pos") + 1).alias("position"), F.col("col").alias("record"))
+
+
+def record_number(page: str) -> Column:
+    """One number that sorts like (``page``, ``position``) and depends on nothing else."""
+    fits = F.col("position") < RECORDS_PER_PAGE
+    number = F.col(page).cast("bigint") * RECORDS_PER_PAGE + F.col("position")
+    return F.when(fits, number).otherwise(F.raise_error(f"a response must hold under {RECORDS_PER_PAGE:,} records"))
 
 
 def numbered_records(decoded: DataFrame) -> DataFrame:
     """The fields of the :func:`page_records`, with their ``crawl_id``, ``fetched_at`` and a ``seq`` in arrival order.
 
-    Superseded responses are numbered too, so that a record keeps its number when more responses land.
-    ``decoded`` is read several times, so pass stored rows.
+    A record's number comes from its own response, so it is the same whichever responses are landed with it.
     """
-    usable = decoded.where(F.col("records").isNotNull())
-    entries = usable.select("crawl_id", "page_id", "fetched_at", F.posexplode("records").alias("position", "record"))
-    latest = usable.groupBy(*PAGE_KEY).agg(F.max("page_id").alias("page_id"))
-    numbered = number_rows(entries, ["page_id", "position"], "seq").join(latest, "page_id", "left_semi")
-    return numbered.select("seq", "crawl_id", "fetched_at", "record.*")
+    records = page_records(decoded, "page_id", "fetched_at")
+    return records.select(record_number("page_id").alias("seq"), "crawl_id", "fetched_at", "record.*")
 
 
 def count_records(decoded: DataFrame) -> int:
@@ -134,6 +143,6 @@ def count_records(decoded: DataFrame) -> int:
 
 
 def quarantined_pages(decoded: DataFrame) -> DataFrame:
-    """The error and malformed responses with the reason. Rate limits are routine and not listed."""
+    """Each error or malformed response once, with the reason. Rate limits are routine and not listed."""
     broken = decoded.where(F.col("outcome").isin(ERROR, MALFORMED))
-    return broken.select("page_id", "feed", *PAGE_KEY, F.col("outcome").alias("reason"), "code")
+    return broken.select("page_id", "feed", *PAGE_KEY, F.col("outcome").alias("reason"), "code").distinct()

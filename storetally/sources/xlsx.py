@@ -85,6 +85,9 @@ def _cells(row: Element, ns: str, shared: list[str], date_columns: Collection[in
             values[column] = shared[int(value)]
         elif value:
             values[column] = _number_text(value, column in date_columns) if kind == "n" else value
+        else:
+            # An empty cell still counts toward a header's width.
+            values[column] = None
     return [values.get(column) for column in range(max(values, default=-1) + 1)]
 
 

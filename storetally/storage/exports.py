@@ -1,18 +1,26 @@
-"""Text exports for people and other programs.
+"""Text exports for people and other programs, each a folder at the fixed path ``<output>/<name>``.
 
-A rerun replaces the earlier export, and a failed run leaves it in place: :func:`current_export`
-always names a complete folder. Its part files, taken in name order, keep the order of the rows.
+An export is written to a hidden draft and then takes its place by a rename, so a failed run leaves the earlier one
+readable. That one moves out of the output folder, to ``<output>.retired/``, where a retention policy can expire it.
+Nothing else in the output folder is touched. An export's part files, in name order, keep the order of the rows.
 """
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from datetime import UTC, datetime
+from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from storetally.storage.files import Folder
-from storetally.storage.versions import Versions
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# The file by which an export is told from a folder that somebody else made.
+MARKER = "_EXPORT"
+RETIRED_SUFFIX = ".retired"
 
 # RFC 4180 quoting. Without the second option the parser drops NUL characters in front of a quote.
 CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -26,60 +34,74 @@ CSV_DIALECT = {
 }
 
 
-def current_export(spark: SparkSession, path: str) -> str:
-    """The folder with the files of the latest complete export to ``path``."""
-    versions = Versions(spark, path)
-    return versions.path(versions.require_current().folders[0])
-
-
-def _publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
-    versions = Versions(spark, path)
-    previous, folder = versions.current(), versions.new_folder()
-    write(versions.path(folder))
-    versions.publish(previous, [folder])
-    return versions.path(folder)
-
-
-def write_json(rows: DataFrame, path: str) -> str:
+def _publish(spark: SparkSession, output: str, name: str, write: Callable[[str], None]) -> str:
+    root, now = Folder(spark, output), datetime.now(UTC)
+    target = Folder(spark, f"{root.path}/{name}")
+    if target.exists() and not target.exists(MARKER):
+        raise FileExistsError(f"{target.path} is not an earlier export; choose another output folder")
+
+    with root.draft_subfolder() as draft:
+        write(draft.path)
+        draft.create_json(MARKER, {"published_at": now.isoformat()})
+        retired = root.sibling(f"{RETIRED_SUFFIX}/{name}.{now:%Y%m%dT%H%M%S.%f}")
+        if target.exists():
+            target.move_to(retired)
+        try:
+            draft.move_to(target)
+        except BaseException:
+            if retired.exists() and not target.exists():
+                retired.move_to(target)
+            raise
+    return target.path
+
+
+def write_json(rows: DataFrame, output: str, name: str) -> str:
     """Export UTF-8 JSON lines with Unicode unescaped and nulls spelled out; returns their folder."""
-    return _publish(rows.sparkSession, path, rows.write.option("ignoreNullFields", False).json)
+    return _publish(rows.sparkSession, output, name, rows.write.option("ignoreNullFields", False).json)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read the current JSON export."""
-    return spark.read.json(current_export(spark, path), schema, mode="FAILFAST")
+def read_json(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Read a JSON export."""
+    return spark.read.json(folder, schema, mode="FAILFAST")
 
 
-def write_csv(rows: DataFrame, path: str, header: Sequence[str] | None = None) -> str:
+def write_csv(rows: DataFrame, output: str, name: str, header: Sequence[str] | None = None) -> str:
     """Export CSV files and return their folder.
 
     Each starts with a byte-order mark, without which spreadsheet programs garble Korean text.
     """
     first, *others = header or rows.columns
     titled = rows.toDF(BYTE_ORDER_MARK + first, *others)
-    return _publish(rows.sparkSession, path, titled.write.options(**CSV_DIALECT).csv)
+    return _publish(rows.sparkSession, output, name, titled.write.options(**CSV_DIALECT).csv)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read the current CSV export by column position; empty text cells come back as ``''``."""
+def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Read a CSV export by column position; empty text cells come back as ``''``."""
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(current_export(spark, path), schema).fillna("")
+    return reader.csv(folder, schema).fillna("")
 
 
-def write_documents(documents: DataFrame, path: str) -> str:
-    """Export each row's ``document`` as a file called ``file_name``; returns their folder.
+def write_documents(documents: DataFrame, output: str, name: str) -> str:
+    """Export each row's ``document`` as a file called ``file_name``, which must be unique; returns their folder.
 
-    File names must be unique and made of letters, digits, dots, hyphens and underscores.
+    Spark's writers cannot name files, so the tasks that hold the rows write them through PyArrow. Each file appears
+    whole under its name, which makes a repeated task harmless.
     """
-    spark = documents.sparkSession
-
-    def write(target: str) -> None:
-        files = documents.select("file_name", "document").repartition(
-            spark.sparkContext.defaultParallelism, "file_name"
-        )
-        files.write.partitionBy("file_name").text(f"{target}/_parts")
-        folder = Folder(spark, target)
-        for part in folder.matching("_parts/file_name=*/part-*"):
-            folder.rename(part, part.split("/")[1].removeprefix("file_name="))
-
-    return _publish(spark, path, write)
+
+    def write(draft: str) -> None:
+        uri = re.sub("^s3[an]:", "s3:", Folder(documents.sparkSession, draft).uri())
+
+        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, folder = FileSystem.from_uri(uri)
+            files.create_dir(folder)
+            for batch in batches:
+                for file_name, document in zip(*batch.columns):
+                    attempt = f"{folder}/.{uuid4().hex}"
+                    with files.open_output_stream(attempt) as stream:
+                        stream.write(f"{document.as_py()}\n".encode())
+                    files.move(attempt, f"{folder}/{file_name.as_py()}")
+                yield batch.select(["file_name"])
+
+        documents.select("file_name", "document").mapInArrow(write_files, "file_name string").count()
+
+    return _publish(documents.sparkSession, output, name, write)

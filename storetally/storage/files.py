@@ -2,7 +2,8 @@
 
 import json
 from bisect import bisect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_class(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -37,11 +39,13 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def matching(self, pattern: str) -> list[str]:
-        """The relative paths of the entries that match a glob pattern."""
-        depth = pattern.count("/") + 1
-        found = (entry.getPath().toString() for entry in self._files.globStatus(self._child(pattern)) or [])
-        return sorted("/".join(path.split("/")[-depth:]) for path in found)
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
+    def uri(self) -> str:
+        """The folder's full address, with scheme."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
 
     def read_json(self, name: str) -> dict:
         """The record in one file."""
@@ -68,6 +72,25 @@ class Folder:
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
+    def move_to(self, target: "Folder") -> None:
+        """Move the whole folder to an unused place on the same file system."""
+        self._files.mkdirs(target._root.getParent())
+        if target.exists() or not self._files.rename(self._root, target._root):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def sibling(self, suffix: str) -> "Folder":
+        """The folder beside this one whose name has the suffix added."""
+        return Folder(self._spark, self._files.makeQualified(self._root).toString().rstrip("/") + suffix)
+
+    @contextmanager
+    def draft_subfolder(self) -> Iterator["Folder"]:
+        """A new hidden subfolder for the block to fill and move into place; it is removed if it is still there."""
+        draft = Folder(self._spark, f"{self.path}/_draft-{uuid4().hex}")
+        try:
+            yield draft
+        finally:
+            self._files.delete(draft._root, True)
+
     def temporary_subfolder(self, label: str) -> str:
         """Create a uniquely named subfolder that is removed again when the application ends."""
         name = f"{label}-{uuid4().hex}"

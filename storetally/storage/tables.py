@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import date
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -56,10 +57,13 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per non-null key.
 
-    An upsert writes only the changed rows, and readers lay them over the older ones. After
-    ``max_pending`` upserts the table is rewritten in one piece, which keeps reads short.
+    An upsert writes only the changed rows, and readers lay them over the older ones. Beyond ``max_pending`` folders
+    the newest are merged, which keeps reads short. A merge leaves alone every folder that is much larger than all
+    newer ones together, so small upserts never cause the whole table to be rewritten.
     """
 
+    MERGE_RATIO = 2
+
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_pending: int = 16):
         super().__init__(spark, path)
         self.keys = list(keys)
@@ -71,15 +75,8 @@ class KeyedTable(StoredTable):
         rows = self._scan([base], _schema(version))
         if not pending:
             return rows
-        flagged = _schema(version).add("_deleted", "boolean")
-        changes = reduce(
-            DataFrame.union,
-            (self._scan([name], flagged).withColumn("_order", F.lit(at)) for at, name in enumerate(pending)),
-        )
-        untouched = rows.join(changes.select(*self.keys), self.keys, "left_anti")
-        if len(pending) > 1:
-            values = [F.max_by(name, "_order").alias(name) for name in flagged.names if name not in self.keys]
-            changes = changes.groupBy(*self.keys).agg(*values)
+        untouched = rows.join(self._scan(pending, _schema(version)).select(*self.keys), self.keys, "left_anti")
+        changes = self._latest_changes(pending, _schema(version))
         return changes.where(~F.col("_deleted")).select(*rows.columns).unionByName(untouched)
 
     def upsert(self, rows: DataFrame, delete_when: Column | None = None, newer_by: str | None = None) -> None:
@@ -101,12 +98,31 @@ class KeyedTable(StoredTable):
         folders = version.folders + self._write(_conform(rows, schema).withColumn("_deleted", deleted))
         self._publish(version, folders, schema)
         if len(folders) > self.max_pending:
-            self._publish(self.versions.current(), self._write(self.read()), schema)
+            self._merge_newest()
+
+    def _latest_changes(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        flagged = schema.add("_deleted", "boolean")
+        if len(folders) == 1:
+            return self._scan(folders, flagged)
+        changes = (self._scan([name], flagged).withColumn("_order", F.lit(at)) for at, name in enumerate(folders))
+        values = [F.max_by(name, "_order").alias(name) for name in flagged.names if name not in self.keys]
+        return reduce(DataFrame.union, changes).groupBy(*self.keys).agg(*values)
+
+    def _merge_newest(self) -> None:
+        version = self.versions.current()
+        sizes = [Folder(self.spark, self.versions.path(name)).size() for name in version.folders]
+        kept = len(sizes) - 2
+        while kept and sizes[kept - 1] <= self.MERGE_RATIO * sum(sizes[kept:]):
+            kept -= 1
+        merged = self._latest_changes(version.folders[kept:], _schema(version)) if kept else self.read()
+        self._publish(version, version.folders[:kept] + self._write(merged), _schema(version))
 
 
 class DatedTable(StoredTable):
-    """A table in one folder per month or day, of which a refresh rewrites only those it touches.
+    """A table in folders by month or day, in which a refresh writes only the rows of the days that it touches.
 
+    Such rows carry the number of their revision. The table's version records each revised day's latest one, and
+    readers skip the older rows that a month's folder still holds.
     ``grain`` matters when the table is first written; later writers follow what is stored.
     """
 
@@ -119,12 +135,16 @@ class DatedTable(StoredTable):
         self.grain = self.versions.current().details.get("grain", grain)
         self._period_length = self.PERIOD_LENGTHS[self.grain]
 
+    def read(self) -> DataFrame:
+        version = self.versions.require_current()
+        return self._current_rows(version, version.folders)
+
     def read_between(self, first: date, last: date) -> DataFrame:
         """The rows from one day to another, inclusive, without opening the other folders."""
         version = self.versions.require_current()
         low, high = (day.isoformat()[: self._period_length] for day in (first, last))
         folders = [folder for folder in version.folders if low <= _period_of(folder) <= high]
-        return self._scan(folders, _schema(version)).where(within(F.col(self.date_column), first, last))
+        return self._current_rows(version, folders).where(within(F.col(self.date_column), first, last))
 
     def replace_days(self, rows: DataFrame, days: DataFrame) -> None:
         """Make ``rows`` the content of the given days. A day without rows is cleared."""
@@ -132,38 +152,69 @@ class DatedTable(StoredTable):
         replaced = F.broadcast(days.select(self.date_column).distinct())
         rows = rows.join(replaced, self.date_column, "left_semi").select(*rows.columns)
         if self.exists():
-            self.revise(days, lambda stored: stored.join(replaced, self.date_column, "left_anti").unionByName(rows))
+            self.revise(days.where(F.isnotnull(self.date_column)), lambda _: rows)
         else:
             self.replace(rows)
 
     def revise(self, days: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass the rows of the periods that hold these days through ``change`` and store the result."""
+        """Pass the rows of these days through ``change`` and store the result. Null is a day too."""
         version = self.versions.require_current()
-        # One value per calendar month or day.
-        touched = {period for (period,) in days.select(self._period()).distinct().collect()}
+        # One value per calendar day.
+        touched = {day for (day,) in days.select(self._day()).distinct().collect()}
         if not touched:
             return
-        schema = _schema(version)
-        stored = self._scan(_in_periods(version.folders, touched), schema)
-        written = self._write(_conform(change(stored), schema))
-        if written != _in_periods(written, touched):
-            raise ValueError("the revised rows lie outside the periods of the given days")
-        kept = [folder for folder in version.folders if _period_of(folder) not in touched]
-        self._publish(version, kept + written, schema)
+        schema, revision = _schema(version), version.number + 1
+        in_touched = self._is_one_of(touched)
+        stored = self._current_rows(version, _in_periods(version.folders, self._periods(touched))).where(in_touched)
+        written = self._write(_conform(change(stored), schema).withColumn("_revision", F.lit(revision)))
+        if not self._scan(written, schema).where(~in_touched.eqNullSafe(True)).isEmpty():
+            raise ValueError("the revised rows lie outside the given days")
+
+        revised = version.details.get("revised", {}) | dict.fromkeys(touched, revision)
+        origins = version.details.get("origins", {}) | dict.fromkeys(written, revision)
+        in_use = {(number, day[: self._period_length]) for day, number in revised.items()}
+
+        def is_read(folder: str) -> bool:
+            period = _period_of(folder)
+            return (origins[folder], period) in in_use if folder in origins else period not in revised
+
+        folders = list(filter(is_read, version.folders + written))
+        origins = {folder: origins[folder] for folder in folders if folder in origins}
+        self._publish(version, folders, schema, revised=revised, origins=origins)
+
+    def _current_rows(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        revised = version.details.get("revised", {})
+        # Where a day has a folder of its own, the older rows went with the older folder.
+        masked = [{"_day": day, "_latest": n} for day, n in revised.items() if len(day) > self._period_length]
+        if not masked:
+            return self._scan(folders, _schema(version))
+        # One row per calendar day, so safe to broadcast.
+        latest = F.broadcast(self.spark.createDataFrame(pa.Table.from_pylist(masked)))
+        rows = self._scan(folders, _schema(version).add("_revision", "integer"))
+        older = ~F.col("_revision").eqNullSafe(F.col("_latest"))
+        return rows.join(latest, (F.col(self.date_column) == F.to_date("_day")) & older, "left_anti").drop("_revision")
 
-    def _period(self) -> Column:
-        day = F.col(self.date_column).cast("string")
-        return F.coalesce(F.substring(day, 1, self._period_length), F.lit(self.UNDATED))
+    def _day(self) -> Column:
+        return F.coalesce(F.col(self.date_column).cast("string"), F.lit(self.UNDATED))
+
+    def _periods(self, days: Collection[str]) -> set[str]:
+        return {day[: self._period_length] for day in days}
+
+    def _is_one_of(self, days: Collection[str]) -> Column:
+        listed = ", ".join("NULL" if day == self.UNDATED else f"DATE'{day}'" for day in days)
+        among = F.expr(f"`{self.date_column}` IN ({listed})")
+        return among | F.isnull(self.date_column) if self.UNDATED in days else among
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = self.versions.new_folder()
         path = self.versions.path(folder)
         # Rebalancing gathers small periods into few files and splits a heavy one over many tasks.
-        rows.withColumn("period", self._period()).hint("rebalance", "period").write.partitionBy("period").parquet(path)
+        periods = rows.withColumn("period", F.substring(self._day(), 1, self._period_length))
+        periods.hint("rebalance", "period").write.partitionBy("period").parquet(path)
         return [f"{folder}/{name}" for name in Folder(self.spark, path).names()]
 
-    def _publish(self, after: Version, folders: list[str], schema: StructType) -> None:
-        self.versions.publish(after, folders, schema=schema.jsonValue(), grain=self.grain)
+    def _publish(self, after: Version, folders: list[str], schema: StructType, **details) -> None:
+        self.versions.publish(after, folders, schema=schema.jsonValue(), grain=self.grain, **details)
 
 
 def _schema(version: Version) -> StructType:

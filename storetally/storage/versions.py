@@ -15,7 +15,7 @@ from storetally.storage.files import Folder
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up an output, relative to its root. Number 0 means nothing is written yet."""
+    """The folders that make up a table, relative to its root. Number 0 means nothing is written yet."""
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
@@ -27,7 +27,7 @@ def _file_name(number: int) -> str:
 
 
 class Versions:
-    """The versions of one table or export."""
+    """The versions of one table."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")

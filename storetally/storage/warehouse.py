@@ -32,7 +32,7 @@ class Warehouse:
     """Gives each table by name, as in ``warehouse["daily_stats"].read()``.
 
     ``grain`` sets whether new dated tables get a folder per ``month`` or per ``day``; choose days
-    once a month is too large to rewrite for a daily refresh.
+    once a month is too large to scan for one of its days.
     """
 
     spark: SparkSession

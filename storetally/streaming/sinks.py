@@ -1,12 +1,20 @@
 """Writing a stream's batches into warehouse tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from storetally.storage.warehouse import Warehouse
 
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def for_each_batch(
     rows: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame], None], interval: str | None
@@ -27,11 +35,31 @@ def for_each_batch(
 
 
 def upsert_changes(
-    totals: DataFrame, warehouse: Warehouse, table: str, interval: str | None, delete_when: Column | None = None
+    totals: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    interval: str | None,
+    delete_when: Column | None = None,
+    state_grows: bool = True,
 ) -> StreamingQuery:
     """Upsert the groups of a streaming aggregate that each batch changes.
 
-    The rows carry whole totals rather than increments, so repeating a batch does no harm.
+    The rows carry whole totals rather than increments, so repeating a batch does no harm. State that grows with the
+    data is kept in RocksDB rather than on the heap, unless the session has chosen a state store itself.
     """
     target = warehouse[table]
-    return for_each_batch(totals, warehouse, table, lambda batch: target.upsert(batch, delete_when), interval)
+    with _state_on_disk(totals.sparkSession) if state_grows else nullcontext():
+        return for_each_batch(totals, warehouse, table, lambda batch: target.upsert(batch, delete_when), interval)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need to hold only until then."""
+    unset = [name for name in DISK_STATE if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, DISK_STATE[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

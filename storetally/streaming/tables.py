@@ -32,8 +32,9 @@ STREAM_INPUTS = {
 def follow_daily_shop_stats(
     orders: DataFrame, warehouse: Warehouse, interval: str | None = None, tz: str = SHOP_TIME_ZONE
 ) -> StreamingQuery:
-    """Keep ``daily_shop_stats`` current from a stream of storefront orders."""
-    return upsert_changes(daily.daily_shop_stats(daily.day_orders(orders, tz)), warehouse, "daily_shop_stats", interval)
+    """Keep ``daily_shop_stats`` current from a stream of storefront orders. Its state is only a row per day."""
+    days = daily.daily_shop_stats(daily.day_orders(orders, tz))
+    return upsert_changes(days, warehouse, "daily_shop_stats", interval, state_grows=False)
 
 
 def follow_customers(

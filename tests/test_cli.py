@@ -10,7 +10,6 @@ import pytest
 
 from storetally.cli import main
 from storetally.functions.dates import SHOP_TIME_ZONE, time_zone
-from storetally.session import STREAM_SETTINGS
 from storetally.sources.pages import land_pages
 from tests.records import ad, item, line, message, oms_order, order, page, run, shop_body
 
@@ -61,6 +60,8 @@ def test_page_commands(cli):
     assert (status["customer_update"]["result"]["customers"], status["unused"]) == (1, [])
     assert cli("stage-orders --input IN --output OUT") == {"shop_orders": 1, "oms_orders": 0}
     assert cli("export-customers-json --input IN --output OUT")["customers"] == 1
+    assert cli("run-landed-days --input IN --warehouse STORE") == {"days": 1, "crawls_rejected": 0}
+    assert cli("publish-exports --input IN --output OUT") == {"customers_data.json": 1, "orders_with_products.json": 1}
 
 
 def test_sales_commands(cli):
@@ -130,10 +131,7 @@ def test_chat_commands(cli, tmp_path, warehouse):
     assert "1. tee 2개" in backlog["reply"] and "적어 주세요" in blank["reply"]
 
 
-def test_following_a_folder(spark, cli, tmp_path, warehouse, configure):
-    # The command changes these settings, so have them restored afterwards.
-    for name in STREAM_SETTINGS:
-        configure(name, spark.conf.get(name, None))
+def test_following_a_folder(cli, tmp_path, warehouse):
     (tmp_path / "landing").mkdir()
     shutil.copy(tmp_path / "input" / "chat_messages.parquet", tmp_path / "landing")
     cli(f"follow --table chat_intent_counts --landing {tmp_path / 'landing'} --input IN --warehouse STORE")

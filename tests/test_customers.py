@@ -11,7 +11,6 @@ from storetally.operators.customer_lists import CustomerSearch, search_customers
 from storetally.operators.customers import customer_summary, order_history, payment_coverage, purchases
 from storetally.operators.identity import identity_groups
 from storetally.sources.tables import read_table
-from storetally.storage.exports import current_export
 from storetally.storage.tables import KeyedTable
 from tests.records import day, order
 from tests.support import tuples
@@ -77,7 +76,7 @@ def test_missing_dates_sort_lowest(customers):
 def test_csv_files_open_in_a_spreadsheet(spark, customers, tmp_path, as_if_large):
     export_customers_csv(customers, tmp_path, CustomerSearch("count", text="kim"))
     lines = []
-    for path in sorted(Path(current_export(spark, tmp_path)).glob("*.csv")):
+    for path in sorted(Path(tmp_path, "customers.csv").glob("*.csv")):
         assert path.read_bytes().startswith("이름,전화번호,이메일,누적금액(원),구매횟수,첫구매일,최근구매일,구간\n".encode("utf-8-sig"))
         with path.open(encoding="utf-8-sig", newline="") as file:
             lines += list(csv.reader(file))[1:]

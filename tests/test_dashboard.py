@@ -8,7 +8,6 @@ from pathlib import Path
 from storetally.jobs.customers import write_dashboard
 from storetally.operators.customers import customer_summary, purchases
 from storetally.operators.dashboard import dashboard_documents
-from storetally.storage.exports import current_export
 from tests.records import order
 from tests.support import tuples
 
@@ -47,6 +46,6 @@ def test_every_tier_lists_its_customers_in_order_over_its_pages(rows, as_if_larg
 
 def test_without_customers_there_is_only_the_overview(spark, rows, tmp_path):
     write_dashboard(customer_summary(purchases(rows("shop_orders"))), tmp_path)
-    (overview,) = Path(current_export(spark, tmp_path)).glob("*.html")
+    (overview,) = Path(tmp_path, "dashboard").glob("*.html")
     document = overview.read_text("utf-8")
     assert overview.name == "index.html" and "href" not in document and len(table_rows(document)) == 11

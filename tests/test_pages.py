@@ -13,7 +13,7 @@ from storetally.operators.crawls import crawl_completeness
 from storetally.operators.fulfilment import flatten_order_items, selects_order
 from storetally.sources import feeds, pages
 from storetally.sources.tables import read_table
-from storetally.storage.exports import current_export, read_json
+from storetally.storage.exports import read_json
 from storetally.storage.run_log import AlreadyRunning
 from tests.records import day, order, page, shop_body
 from tests.support import assert_same_rows, tuples
@@ -100,13 +100,15 @@ def test_an_update_uses_complete_crawls_only(rows, warehouse):
 
 def test_staged_orders_come_from_complete_crawls_and_keep_their_numbers(spark, rows, tmp_path):
     assert stage_orders(rows("api_pages", *RESPONSES), tmp_path) == {"shop_orders": 3, "oms_orders": 0}
-    assert tuples(read_table(spark, tmp_path, "shop_orders"), "seq", "order_no") == [(2, "o2"), (3, "o3"), (4, "o5")]
+    staged = tuples(read_table(spark, tmp_path, "shop_orders"), "seq", "order_no")
+    assert staged == [(2_000_001, "o2"), (2_000_002, "o3"), (5_000_001, "o5")]
     with pytest.raises(FileExistsError):
         stage_orders(rows("api_pages"), tmp_path)
 
     resumed, retried = page(10, 2, 1, shop_body(order(9))), page(11, 1, 0, shop_body(order(10)))
     later = landed_orders(rows("api_pages", *RESPONSES, resumed, retried), "shop_orders")
-    assert tuples(later, "seq", "order_no") == [(4, "o5"), (5, "o6"), (6, "o9"), (7, "o10")]
+    numbers = {"o5": 5_000_001, "o6": 6_000_001, "o9": 10_000_001, "o10": 11_000_001}
+    assert tuples(later, "order_no", "seq") == sorted(numbers.items())
 
 
 def test_a_second_update_is_refused(rows, warehouse):
@@ -116,11 +118,11 @@ def test_a_second_update_is_refused(rows, warehouse):
 
 def test_json_export_is_sorted_unescaped_and_reports_bad_pages(spark, rows, tmp_path, as_if_large):
     export_customers_json(rows("api_pages", *RESPONSES), tmp_path, datetime(2025, 1, 2, 3, 4, 5))
-    text = "".join(path.read_text("utf-8") for path in sorted(Path(current_export(spark, tmp_path)).glob("*.json")))
+    text = "".join(path.read_text("utf-8") for path in sorted(Path(tmp_path, "customers_data.json").glob("*.json")))
     exported = [json.loads(record) for record in text.splitlines()]
     assert [(row["total_amount"], row["updated_at"]) for row in exported] == [
         (60, "2025-01-02 03:04"),
         (10, "2025-01-02 03:04"),
     ]
     assert "김" in text and "cust_key" not in text
-    assert tuples(read_json(spark, f"{tmp_path}/bad_pages", "page_id bigint")) == [(3,), (7,), (8,)]
+    assert tuples(read_json(spark, f"{tmp_path}/bad_pages.json", "page_id bigint")) == [(3,), (7,), (8,)]

@@ -14,7 +14,6 @@ from storetally.operators import reports
 from storetally.operators.commentary import LanguageModel
 from storetally.operators.documents import report_documents
 from storetally.shop import Shop
-from storetally.storage.exports import current_export
 from tests.records import ad, day, item, listing, oms_order, order, reply, run
 from tests.support import assert_same_rows, tuples
 

@@ -14,7 +14,7 @@ from storetally.jobs import sales
 from storetally.operators.sales_lines import export_sales, file_layouts, load_audit, typed_export_lines
 from storetally.plans.sales import sales_workbook_load
 from storetally.sources import layouts
-from storetally.sources.exports import NoExports, read_csv_exports, read_workbook_files
+from storetally.sources.exports import NoExports, decode_workbooks, read_csv_exports, read_workbook_files
 from storetally.sources.tables import read_table
 from storetally.sources.xlsx import STREAM_FROM_BYTES, first_sheet
 from tests.records import day, item, line, oms_order
@@ -136,7 +136,7 @@ def test_every_kind_of_cell(padding):
         <row><c><v>45352.99</v></c><c><v>20240301400000005</v></c><c><v>3.9E4</v></c><c><v>-2.50</v></c></row>
         <row><c><v>1E300</v></c><c t="str"><f>A1</f><v>computed</v></c></row>"""
     assert first_sheet(workbook(sheet + " " * padding), date_columns={0}) == [
-        (2, [None, "린넨 [AB1]", "a & b"]),
+        (2, [None, "린넨 [AB1]", "a & b", None, None, None]),
         (3, ["2024-03-01", "20240301400000005", "39000", "-2.5"]),
         (4, [None, "computed"]),
     ]
@@ -168,6 +168,23 @@ def test_unreadable_workbooks_are_skipped_and_listed(spark, rows, warehouse, tmp
     assert sales.read_product_sales(warehouse).count() == 1
 
 
+@pytest.mark.parametrize("width", [54, 55, 59, 70])
+def test_blank_header_cells_count_toward_the_layout(spark, rows, tmp_path, width):
+    header = ['a, "b",\nc' * 20] * 50 + [None] * (width - 50)
+    data = cells(layouts.LEGACY if width >= 55 else layouts.CURRENT, order_no="1", order_date="2024-03-01", product="t")
+    filled = '<c t="inlineStr"><is><t>{}</t></is></c>'
+    texts = ([filled.format(cell) if cell else "<c/>" for cell in row] for row in (header, data))
+    sheet = workbook("".join(f"<row>{''.join(row)}</row>" for row in texts))
+    one_line = [cell and cell.replace("\n", " ") for cell in header]
+    for exported in (
+        rows("export_rows", (1, 1, "f", header), (1, 2, "f", data)),
+        read_csv_exports(spark, [write_csv(tmp_path / "a.csv", [header, data])]),
+        read_csv_exports(spark, [write_csv(tmp_path / "b.csv", [one_line, data])], multi_line=False),
+        decode_workbooks(rows("export_workbooks", (1, "f", sheet))),
+    ):
+        assert tuples(file_layouts(exported), "layout", "valid_rows") == [("legacy" if width >= 55 else "current", 1)]
+
+
 def rows_by_dom(content: bytes):
     """The first sheet's rows, read with another XML parser and without streaming."""
 

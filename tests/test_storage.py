@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from storetally.storage import exports
+from storetally.storage.files import Folder
 from storetally.storage.run_log import AlreadyRunning, RunLog
 from storetally.storage.scratch import materialize, shared_folder
 from storetally.storage.tables import DatedTable, KeyedTable, StoredTable
@@ -69,6 +70,16 @@ def test_upserts_and_deletes_survive_rewriting(spark, rows, tmp_path):
         assert len(table.versions.current().folders) <= 3
 
 
+def test_small_upserts_leave_a_large_table_where_it_is(spark, rows, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["k"], max_pending=2)
+    table.replace(spark.range(20_000).select(F.col("id").cast("string").alias("k"), F.col("id").alias("v")))
+    (base,) = table.versions.current().folders
+    for change in [("1", None), ("2", -2), ("2", -3)]:
+        table.upsert(rows(PAIRS, change), delete_when=F.isnull("v"))
+    assert table.versions.current().folders[:-1] == [base]
+    assert tuples(table.read().where("v < 4")) == [("0", 0), ("2", -3), ("3", 3)]
+
+
 def test_an_older_row_does_not_replace_a_newer_one(spark, rows, tmp_path):
     table = KeyedTable(spark, tmp_path, ["k"])
     table.upsert(rows(PAIRS, ("a", 5), ("b", 5), ("c", None)), newer_by="v")
@@ -92,16 +103,23 @@ def test_replacing_days_touches_only_their_folders(spark, rows, tmp_path, grain)
     table.replace_days(rows(DATED, (JAN_1, 5), (JAN_1, 5), (FEB_1, 9)), rows("d: date", (JAN_1,)))
     assert tuples(table.read()) == [(None, 4), (JAN_1, 5), (JAN_1, 5), (JAN_2, 2), (FEB_1, 3)]
     assert len(february) == 1 and table.read_between(FEB_1, FEB_1).inputFiles() == february
+    written = table.versions.path(table.versions.current().folders[-1])
+    assert tuples(spark.read.parquet(written), "d", "v") == [(JAN_1, 5), (JAN_1, 5)]
+
+    for _ in range(2):
+        table.revise(rows("d: date", (JAN_2,), (None,)), lambda stored: stored.withColumn("v", -F.col("v")))
+    assert tuples(table.read_between(JAN_1, JAN_2)) == [(JAN_1, 5), (JAN_1, 5), (JAN_2, 2)]
+    assert len(table.versions.current().folders) == {"month": 5, "day": 4}[grain]
 
     table.replace_days(rows(DATED), rows("d: date", (JAN_2,), (FEB_1,)))
     assert tuples(table.read()) == [(None, 4), (JAN_1, 5), (JAN_1, 5)]
 
 
-def test_a_revision_must_stay_in_its_periods(spark, rows, tmp_path):
+def test_a_revision_must_stay_in_its_days(spark, rows, tmp_path):
     table = DatedTable(spark, tmp_path, "d")
     table.replace(rows(DATED, (JAN_1, 1)))
     with pytest.raises(ValueError):
-        table.revise(table.read(), lambda stored: stored.withColumn("d", F.lit(FEB_1)))
+        table.revise(table.read(), lambda stored: stored.withColumn("d", F.lit(JAN_2)))
     assert tuples(table.read()) == [(JAN_1, 1)]
 
 
@@ -131,14 +149,43 @@ def test_exports_keep_text_exactly_and_replace_each_other(spark, rows, tmp_path,
     chance, pieces = random.Random(0), [*AWKWARD_TEXTS, *map(chr, (0, 9, 0x1A, 0x85, 0x2028, 0xFEFF))]
     values = AWKWARD_TEXTS + ["".join(chance.choices(pieces, k=3)) for _ in range(2_000)]
     texts = rows("a: string, b: string", *((value, value) for value in values))
-    write(texts.limit(1), tmp_path)
-    write(texts, tmp_path)
-    assert tuples(read(spark, tmp_path, texts.schema)) == tuples(texts)
+    folder = write(texts.limit(1), tmp_path / "out", "texts")
+    assert write(texts, tmp_path / "out", "texts") == folder == f"{tmp_path}/out/texts"
+    assert tuples(read(spark, folder, texts.schema)) == tuples(texts)
+
+
+def test_an_output_folder_holds_one_copy_whatever_fails(spark, rows, tmp_path, monkeypatch):
+    output = tmp_path / "out"
+    (output / "notes").mkdir(parents=True)
+    (output / "notes" / "mine.txt").write_text("keep")
+
+    def found(folder: Path) -> str:
+        return "".join(path.read_text() for path in folder.rglob("part-*.json"))
+
+    for value in (1, 2):
+        exports.write_json(rows(PAIRS, ("a", value)), output, "pairs")
+    with pytest.raises(PySparkException):
+        exports.write_json(spark.range(1).select(F.raise_error("stop").cast("int")), output, "pairs")
+    with pytest.raises(FileExistsError):
+        exports.write_json(rows(PAIRS), output, "notes")
+
+    def move_all_but_drafts(folder, target, move=Folder.move_to):
+        if "_draft" in folder.path:
+            raise InterruptedError
+        move(folder, target)
+
+    monkeypatch.setattr(Folder, "move_to", move_all_but_drafts)
+    with pytest.raises(InterruptedError):
+        exports.write_json(rows(PAIRS, ("a", 3)), output, "pairs")
+
+    assert (found(output), found(tmp_path / "out.retired")) == ('{"k":"a","v":2}\n', '{"k":"a","v":1}\n')
+    assert sorted(path.name for path in output.iterdir()) == ["notes", "pairs"]
+    assert (output / "notes" / "mine.txt").read_text() == "keep"
 
 
 def test_documents_become_files(rows, tmp_path):
     documents = rows("file_name: string, document: string", ("a.html", "첫 줄\n둘째 줄"), ("b_2.html", "b"))
-    folder = Path(exports.write_documents(documents, tmp_path))
+    folder = Path(exports.write_documents(documents, tmp_path / "보고서 모음", "pages"))
     written = {path.name: path.read_text("utf-8") for path in folder.glob("*.html")}
     assert written == {"a.html": "첫 줄\n둘째 줄\n", "b_2.html": "b\n"}
 

@@ -1,6 +1,7 @@
 """Each stream ends at the table of its batch twin, through shuffled arrivals, restarts and a crash."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -63,6 +64,7 @@ def test_daily_shop_stats(deliver, shop, warehouse):
 def test_customers(deliver, shop, warehouse):
     deliver("shop_orders", lambda rows: streams.follow_customers(rows, warehouse))
     assert_same_rows(warehouse["customer_summary"].read(), shop.customers)
+    assert any(Path(warehouse.path).rglob("*.changelog")), "the state should be in RocksDB"
 
 
 def test_product_totals(deliver, shop, warehouse):
