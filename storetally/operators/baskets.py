@@ -1,12 +1,19 @@
 """Which products are ordered together, exactly and for orders of any size.
 
 Pairing up the products of an order takes quadratic work, so it is done only for orders up to a
-fixed size, where each line has a bounded number of partners. For larger, *bulk* orders, products
-that lie in exactly the same ones form a *class*. Shared orders are counted between classes, and only
-the first few names of a class can be anyone's best companions on that count alone. A giant order is
-thus one class and costs linear work; the work grows only with the number of ways bulk orders overlap.
+fixed size, where each line has a bounded number of partners. The pairs of larger, *bulk* orders are never listed:
+
+- Pairs that ordinary orders have made known look up their shared bulk orders one by one.
+- Any other companion shares at most as many orders as the product has bulk orders. Products whose last known
+  companion is above that bound are finished.
+- The others form *classes* that lie in exactly the same bulk orders, of which only the first few names can be
+  anyone's best companions. Tasks count a tile of classes against a tile of such names and keep only the best.
 """
 
+from math import isqrt
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +22,7 @@ from storetally.scaling.ranking import top_per_group
 from storetally.storage.scratch import materialize
 
 BULK_ABOVE = 256
-BULK_ORDER_SPLITS = 64
+ITEMS_PER_TILE = 1_000_000
 
 
 def bought_together(sales: DataFrame, limit: int = 5, bulk_above: int = BULK_ABOVE) -> DataFrame:
@@ -64,47 +71,66 @@ def _classes(bulk_items: DataFrame) -> DataFrame:
     )
 
 
-def _class_overlaps(bulk_items: DataFrame, representatives: DataFrame) -> DataFrame:
-    """The bulk orders that each ``class`` shares with each ``other`` one, an order being split over many tasks."""
-    held = join_lookup(bulk_items, representatives, ["product"], "order_no").select("order_no", "class")
-    left = held.withColumn("split", F.pmod(F.hash("class"), F.lit(BULK_ORDER_SPLITS))).repartition("order_no", "split")
-    right = held.select(
-        "order_no",
-        F.col("class").alias("other"),
-        F.explode(F.sequence(F.lit(0), F.lit(BULK_ORDER_SPLITS - 1))).alias("split"),
-    )
-    return left.join(right, ["order_no", "split"]).groupBy("class", "other").agg(F.count("*").alias("overlap"))
-
-
 def _add_bulk_orders(ordinary: DataFrame, bulk_items: DataFrame, limit: int) -> DataFrame:
     """Complete the counts of known pairs, and add the best pairs that occur in bulk orders only."""
     classes = materialize(_classes(bulk_items))
+    itself = classes.select("product", F.col("product").alias("companion"), F.col("bulk_orders").alias("shared_orders"))
+    counts = ordinary.unionByName(itself).unionByName(_shared_bulk_orders(ordinary, classes, bulk_items))
+    known = materialize(counts.groupBy("product", "companion").agg(F.sum("shared_orders").alias("shared_orders")))
+
+    best_first = [F.desc("shared_orders"), "companion"]
+    ranked = top_per_group(known.where(F.col("product") != F.col("companion")), ["product"], best_first, limit)
+    bounded = classes.join(ranked.where(F.col("rank") == limit), "product", "left")
+    unfinished = bounded.where(F.isnull("rank") | (F.col("shared_orders") <= F.col("bulk_orders")))
+    unfinished = materialize(unfinished.select("product", "class"))
+
     # One name more than the limit, because a product is not its own companion.
-    leaders = materialize(top_per_group(classes, ["class"], ["product"], limit + 1))
-    overlaps = materialize(_class_overlaps(bulk_items, leaders.where(F.col("rank") == 1)))
-    as_other = [F.col("product").alias("companion"), F.col("class").alias("other")]
-
-    known = join_lookup(ordinary, classes, ["product"], "companion", "left")
-    known = join_lookup(known, classes.select(*as_other), ["companion"], "product", "left")
-    known = known.fillna("", ["class", "other"]).withColumn("pair", F.xxhash64("product", "companion"))
-    known = join_lookup(known, overlaps, ["class", "other"], "pair", "left").select(
-        "product", "companion", (F.col("shared_orders") + F.coalesce("overlap", F.lit(0))).alias("shared_orders")
-    )
+    names = top_per_group(classes, ["class"], ["product"], limit + 1)
+    askers = unfinished.groupBy("class").agg(F.min("product").alias("product"))
+    offers = top_per_group(_best_in_tiles(bulk_items, askers, names, limit + 1), ["class"], best_first, limit + 1)
+    listed = offers.groupBy("class").agg(F.collect_list(F.struct("companion", "shared_orders")).alias("offers"))
+    bulk_only = join_lookup(unfinished, materialize(listed), ["class"], "product").select("product", F.inline("offers"))
+    candidates = known.unionByName(bulk_only)
+    return candidates.groupBy("product", "companion").agg(F.max("shared_orders").alias("shared_orders"))
+
 
-    offers = join_lookup(overlaps, _names_per_class(leaders), ["other"], "class")
-    offers = offers.select("class", F.explode("names").alias("companion"), "overlap")
-    best_offers = (
-        top_per_group(offers, ["class"], [F.desc("overlap"), "companion"], limit + 1)
-        .groupBy("class")
-        .agg(F.collect_list(F.struct("companion", F.col("overlap").alias("shared_orders"))).alias("offers"))
+def _shared_bulk_orders(pairs: DataFrame, classes: DataFrame, bulk_items: DataFrame) -> DataFrame:
+    """The bulk orders of each given pair, found by going through those of the product that has fewer."""
+    sizes = classes.select("product", "bulk_orders")
+    sized = join_lookup(pairs.select("product", "companion"), sizes, ["product"], "companion")
+    sized = join_lookup(sized, sizes.toDF("companion", "other_orders"), ["companion"], "product")
+    from_rarer = materialize(sized.where(F.expr("(bulk_orders, product) < (other_orders, companion)")))
+    both = from_rarer.join(bulk_items, "product").join(
+        bulk_items.withColumnRenamed("product", "companion"), ["companion", "order_no"], "left_semi"
     )
-    offered = join_lookup(classes, materialize(best_offers), ["class"], "product")
-    bulk_only = offered.select("product", F.inline("offers"))
+    counts = both.groupBy("product", "companion").agg(F.count("*").alias("shared_orders"))
+    return counts.union(counts.select("companion", "product", "shared_orders"))
 
-    itself = classes.select("product", F.col("product").alias("companion"), F.col("bulk_orders").alias("shared_orders"))
-    candidates = known.unionByName(bulk_only).unionByName(itself)
-    return candidates.groupBy("product", "companion").agg(F.max("shared_orders").alias("shared_orders"))
 
+def _best_in_tiles(bulk_items: DataFrame, askers: DataFrame, names: DataFrame, limit: int) -> DataFrame:
+    """For each asking ``class`` and tile, the names that share the most bulk orders with it.
 
-def _names_per_class(leaders: DataFrame) -> DataFrame:
-    return leaders.groupBy(F.col("class").alias("other")).agg(F.collect_list("product").alias("names"))
+    There are about as many tiles as shuffle partitions, or more where one would not fit in a task.
+    """
+    partitions = int(bulk_items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = max(isqrt(partitions), bulk_items.count() // ITEMS_PER_TILE + 1)
+    own, every = F.pmod(F.xxhash64("product"), F.lit(side)), F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
+
+    def placed(products: DataFrame, at: str, across: str) -> DataFrame:
+        items = join_lookup(bulk_items, materialize(products), ["product"], "order_no")
+        return items.select("*", own.alias(at), every.alias(across))
+
+    def count_tile(tile: pd.DataFrame) -> pd.DataFrame:
+        asking, offered = tile[tile["class"].notna()], tile[tile["class"].isna()]
+        numbers, companions = pd.factorize(offered["product"], sort=True)
+        holders = {order: numbers[places] for order, places in offered.groupby("order_no").indices.items()}
+        best = []
+        for name, orders in asking[asking["order_no"].isin(holders)].groupby("class")["order_no"]:
+            found, shared = np.unique(np.concatenate([holders[order] for order in orders]), return_counts=True)
+            best += [(name, companions[found[at]], shared[at]) for at in np.argsort(-shared, kind="stable")[:limit]]
+        return pd.DataFrame(best, columns=["class", "companion", "shared_orders"])
+
+    rows, columns = placed(askers, "row", "column"), placed(names.select("product"), "column", "row")
+    tiles = rows.unionByName(columns, allowMissingColumns=True).repartition(partitions, "row", "column")
+    fields = "class string, companion string, shared_orders long"
+    return tiles.groupBy("row", "column").applyInPandas(count_tile, fields)

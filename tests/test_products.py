@@ -7,8 +7,10 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
+from storetally.operators import baskets as companions
 from storetally.operators import products
 from storetally.operators.baskets import bought_together
+from storetally.storage.scratch import materialize
 from tests.records import line
 from tests.support import tuples
 
@@ -80,3 +82,20 @@ def test_a_giant_order_is_not_paired_up(spark, as_if_large):
     )
     mentions = bought_together(lines, 2).groupBy("companion").count()
     assert tuples(mentions) == [("p000000", 99_999), ("p000001", 99_999), ("p000002", 2)]
+
+
+def test_overlapping_bulk_orders_give_rows_in_proportion_to_their_lines(spark, monkeypatch):
+    written, count_tiles = [], companions._best_in_tiles
+
+    def counted(rows):
+        rows = materialize(rows)
+        written[-1] += rows.count()
+        return rows
+
+    monkeypatch.setattr(companions, "materialize", counted)
+    monkeypatch.setattr(companions, "_best_in_tiles", lambda *arguments: counted(count_tiles(*arguments)))
+    for catalog in (1_000, 2_000):
+        written.append(0)
+        half_of_all = spark.range(16 * catalog).where(F.hash("id") > 0)
+        bought_together(half_of_all.selectExpr("string(id % 16) AS order_no", "string(id div 16) AS product"))
+    assert written[1] < 2.2 * written[0]
