@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storetally.functions.arrays import collect_in_order
 from storetally.functions.customers import AMOUNT_TIERS, COUNT_TIERS, Tiers, customer_key
 from storetally.functions.dates import SHOP_TIME_ZONE, epoch_to_local_date
 from storetally.functions.numbers import or_zero, round_exact
 from storetally.functions.text import or_blank, strip
 from storetally.scaling.per_row import with_computed
-from storetally.scaling.ranking import number_rows
+from storetally.scaling.ranking import number_rows, ordered_lists
 
 # Contact columns and the fields of ``orderer`` that they come from.
 CONTACTS = {"name": "name", "phone": "call", "email": "email", "member_code": "member_code"}
@@ -72,15 +71,12 @@ def order_sequence(bought: DataFrame) -> DataFrame:
 def order_history(bought: DataFrame) -> DataFrame:
     """Each customer's purchases as one complete list in arrival order.
 
-    A list is one row, so the largest customer's must fit in one task, however it is assembled.
+    Lists are sorted in parallel, but each is one row, so the largest customer's must fit in one task.
     :func:`order_sequence` gives the same history without that limit.
     """
     entry = F.struct(or_blank("order_no").alias("order_no"), "order_date", "amount")
-    return bought.groupBy("cust_key").agg(
-        F.count("*").alias("order_count"),
-        F.sum("amount").alias("total_amount"),
-        collect_in_order(entry, "seq").alias("orders"),
-    )
+    sums = {"order_count": F.lit(1), "total_amount": F.col("amount")}
+    return ordered_lists(bought, "cust_key", entry, "seq", "orders", sums)
 
 
 def tier_distribution(customers: DataFrame, amounts: Tiers = AMOUNT_TIERS, counts: Tiers = COUNT_TIERS) -> DataFrame:

@@ -12,10 +12,12 @@ from storetally.functions.numbers import grouped, shortest_decimal, ungrouped
 from storetally.functions.text import non_blank, or_blank, render
 from storetally.operators.ads import top_campaigns, weekly_ad_trend
 from storetally.operators.analyses import latest_analysis
-from storetally.operators.daily import latest_stats, shop_figures_if_any
+from storetally.operators.daily import SHOP_FIGURES, latest_stats, shop_figures_if_any
+from storetally.scaling.ranking import ordered_lists
 
 DIGEST_CAMPAIGNS = 3
 CAMPAIGN_NAME_LENGTH = 20
+ACCOUNT_FIGURES = ("spend", "ad_roas", "ad_purchases", "ad_cpa", "clicks", "impressions", "ctr", "add_to_cart")
 
 # The summary line's wording for a day with orders, with ad purchases only, and with neither.
 SUMMARY_LINES = {
@@ -109,26 +111,24 @@ def latest_briefing(stats: DataFrame, briefings: DataFrame, as_of: date) -> Data
     return day.withColumn("commentary", commentary.scalar()).select(*day.columns, "commentary.*")
 
 
-def analysis_context(stats: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """One record per day for a model to comment on: its figures, all its campaigns and the week so far."""
-    campaign = F.struct(
-        F.col("campaign_name").alias("name"), "spend", "roas", "purchases", "clicks", "impressions", "ctr"
-    )
-    listed = campaigns.groupBy("report_date").agg(collect_in_order(campaign, "seq").alias("campaigns"))
+def campaign_entry() -> Column:
+    """A campaign as a model gets to see it."""
+    return F.struct(F.col("campaign_name").alias("name"), "spend", "roas", "purchases", "clicks", "impressions", "ctr")
+
+
+def day_context(stats: DataFrame) -> DataFrame:
+    """Each day's ad figures, its ``week`` so far, and its shop figures if it had orders."""
     weeks = (
         weekly_ad_trend(stats.withColumnsRenamed({"ad_purchases": "purchases", "ad_roas": "roas"}))
         .groupBy("report_date")
         .agg(F.sort_array(F.collect_list(F.struct("ad_date", "spend", "purchases", "roas"))).alias("week"))
     )
-    account = ("spend", "ad_roas", "ad_purchases", "ad_cpa", "clicks", "impressions", "ctr", "add_to_cart")
-    return (
-        stats.join(listed, "report_date", "left")
-        .join(weeks, "report_date", "left")
-        .select(
-            "report_date",
-            *account,
-            or_empty("campaigns").alias("campaigns"),
-            or_empty("week").alias("week"),
-            *shop_figures_if_any(),
-        )
-    )
+    days = stats.join(weeks, "report_date", "left")
+    return days.select("report_date", *ACCOUNT_FIGURES, or_empty("week").alias("week"), *shop_figures_if_any())
+
+
+def analysis_context(stats: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """One record per day for a model to comment on: its :func:`day_context` and all its campaigns."""
+    listed = ordered_lists(campaigns, "report_date", campaign_entry(), "seq", "campaigns")
+    days = day_context(stats).join(listed, "report_date", "left")
+    return days.select("report_date", *ACCOUNT_FIGURES, or_empty("campaigns").alias("campaigns"), "week", *SHOP_FIGURES)

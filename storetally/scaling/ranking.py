@@ -3,16 +3,19 @@
 Every ``order`` should end in a unique key, so that a retried task numbers ties the same way.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storetally.functions.arrays import collect_in_order
 from storetally.scaling.sizes import measured
 from storetally.storage.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
+POSITIONS_PER_CHUNK = 2**18
+
 
 def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first rows in an order, with ``rank`` from 1. Each task passes on only its own best."""
@@ -47,3 +50,26 @@ def number_rows(rows: DataFrame, order: Order, name: str = "rank", within: Seque
     # Without groups there is one shift per range. With them, no join key has more rows than one range.
     shifted = placed.join(measured(shifts) if within else F.broadcast(shifts), [*within, "_range"])
     return shifted.select(*rows.columns, (F.col("_at") + F.col("_shift")).alias(name))
+
+
+def ordered_lists(
+    rows: DataFrame,
+    key: str,
+    entry: Column,
+    position: str,
+    name: str,
+    sums: Mapping[str, Column] | None = None,
+    positions_per_chunk: int = POSITIONS_PER_CHUNK,
+) -> DataFrame:
+    """Each key's ``sums``, and all its entries as one list by a unique integer ``position``.
+
+    A key's entries are gathered and sorted in ranges of positions, which spread over the cluster. The last step only
+    puts those chunks end to end, though the finished list is one row and so has to fit in one task.
+    """
+    sums, chunk = sums or {}, F.floor(F.col(position) / positions_per_chunk).alias("_chunk")
+    chunks = rows.groupBy(key, chunk).agg(
+        *(F.sum(value).alias(total) for total, value in sums.items()), collect_in_order(entry, position).alias(name)
+    )
+    return chunks.groupBy(key).agg(
+        *(F.sum(total).alias(total) for total in sums), F.flatten(collect_in_order(name, "_chunk")).alias(name)
+    )
