@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetally.jobs.daily import upsert_briefing_analyses, upsert_competitor_analyses
-from storetally.operators import analyses, competitors
+from storetally.operators import analyses, competitors, daily
 from storetally.operators.ads import campaign_metrics
-from storetally.operators.commentary import LanguageModel, ask_model, commentary_prompts
+from storetally.operators.commentary import LanguageModel, ask_model, combine_parts, commentary_prompts
 from storetally.operators.documents import report_documents
 from storetally.operators.reports import analysis_context, daily_digest
 from storetally.operators.runs import on_day
@@ -20,6 +20,7 @@ from storetally.shop import Shop
 from storetally.sources.tables import empty_table
 from storetally.storage import exports
 from storetally.storage.scratch import materialize
+from storetally.storage.tables import KeyedTable
 from storetally.storage.warehouse import DATED_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,7 +47,7 @@ class DailyTables:
 
     @classmethod
     def stored(cls, warehouse: Warehouse, day: date | None = None) -> "DailyTables":
-        """One report day, or all, as the daily job and the model left them. Only ``daily_stats`` must exist."""
+        """One report day, or all, as the daily job and the model left them. A missing table is empty."""
 
         def read(name: str, otherwise: DataFrame) -> DataFrame:
             table = warehouse[name]
@@ -59,7 +60,7 @@ class DailyTables:
         no_lists = competitors.competitor_lists(no_rows("competitor_listings"), runs)
         no_briefings = analyses.encode_lists(analyses.briefing_analyses(replies))
         return cls(
-            warehouse["daily_stats"].read(),
+            read("daily_stats", daily.daily_stats(runs, daily.day_orders(no_rows("shop_orders")))),
             read("campaigns", campaign_metrics(no_rows("ad_campaign_rows"), runs)),
             analyses.decode_lists(read("briefing_analysis", no_briefings)),
             competitors.lists_of_products(read("competitor_products", competitors.competitor_products(no_lists))),
@@ -111,22 +112,23 @@ def daily_prompts(tables: DailyTables) -> DataFrame:
 
 
 def write_commentary(prompts: DataFrame, model: LanguageModel, warehouse: Warehouse) -> CommentaryResult:
-    """Ask the model the prompts that have no reply in ``model_replies`` yet, and store its replies there.
+    """Ask the model the prompts that are new or have changed, and store its commentary.
 
-    The two analysis tables are brought up to date from the stored replies. A prompt whose calls all
-    fail is listed in ``model_errors`` and asked again by the next run.
+    Each reply goes to ``model_reply_parts`` with a hash of its prompt. Once all parts of a briefing are answered, their
+    combination goes to ``model_replies`` and on to the analysis tables. A prompt whose calls all fail is listed in
+    ``model_errors`` and asked again by the next run.
     """
-    table, last_id = warehouse["model_replies"], _last_reply_id(warehouse)
-    if table.exists():
-        prompts = prompts.join(table.read(), table.keys, "left_anti")
-
-    results = materialize(ask_model(prompts, model))
+    parts, table = warehouse["model_reply_parts"], warehouse["model_replies"]
+    prompts = materialize(prompts.withColumn("prompt_hash", F.sha2("prompt", 256)))
+    results = materialize(ask_model(_not_stored(prompts, parts), model))
     answered = F.col("answer").isNotNull()
-    replies = number_rows(results.where(answered), table.keys, "number")
-    table.upsert(
-        replies.select((F.col("number") + last_id).alias("reply_id"), *table.keys, F.col("answer").alias("reply"))
-    )
+    parts.upsert(results.where(answered).select(*parts.keys, "prompt_hash", F.col("answer").alias("reply")))
     warehouse["model_errors"].replace(results.where(~answered).drop("answer"))
+
+    current = prompts.drop("prompt").join(parts.read(), [*parts.keys, "prompt_hash"], "left")
+    replies = number_rows(materialize(_not_stored(combine_parts(current), table)), table.keys, "number")
+    reply_id = F.col("number") + _last_reply_id(warehouse)
+    table.upsert(replies.select(reply_id.alias("reply_id"), *table.keys, "reply", "prompt_hash"))
     upsert_briefing_analyses(table.read(), warehouse)
     upsert_competitor_analyses(table.read(), warehouse)
 
@@ -135,6 +137,10 @@ def write_commentary(prompts: DataFrame, model: LanguageModel, warehouse: Wareho
     return result
 
 
+def _not_stored(rows: DataFrame, table: KeyedTable) -> DataFrame:
+    return rows.join(table.read(), [*table.keys, "prompt_hash"], "left_anti") if table.exists() else rows
+
+
 def _last_reply_id(warehouse: Warehouse) -> int:
     """The analyses may hold replies that came as input, and a new reply must count as later than those too."""
     tables = (warehouse[name] for name in ("model_replies", "briefing_analysis", "competitor_analysis"))

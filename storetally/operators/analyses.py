@@ -53,16 +53,36 @@ def _entries(items: str, *fields: str) -> Column:
     return F.transform(entries, lambda entry: F.struct(*(entry[name].alias(name) for name in fields))).alias(items)
 
 
+def _briefing_document(text: Column) -> Column:
+    def parse(candidate: Column) -> Column:
+        return parse_object(candidate, BRIEFING_FIELDS)
+
+    return F.coalesce(parse(text), let(repair_json(text), parse))
+
+
+def merged_briefing(replies: Column | str) -> Column:
+    """One reply from those to a briefing's parts: the first usable one's view of the day, and the advice of all.
+
+    If none is usable, the first is passed on as it is.
+    """
+
+    def merge(documents: Column) -> Column:
+        whole_day = (F.get(documents, 0)[name].alias(name) for name in ("overall_assessment", "weekly_trends"))
+        advice = (
+            F.array_distinct(F.flatten(F.array_compact(documents[name]))).alias(name)
+            for name in ("action_items", "optimization_suggestions")
+        )
+        return F.when(F.size(documents) > 0, F.to_json(F.struct(*whole_day, *advice)))
+
+    usable = F.array_compact(F.transform(F.transform(replies, unfence), _briefing_document))
+    return F.coalesce(let(usable, merge), F.get(replies, 0))
+
+
 def briefing_analyses(replies: DataFrame) -> DataFrame:
     """One analysis per day from its latest briefing reply, which gives an empty one if it is unusable."""
     briefings = replies.where(F.col("kind") == BRIEFING).select("report_date", "reply_id", "reply")
     texts = with_computed(latest_per_key(briefings, ["report_date"], "reply_id"), "text", unfence(F.col("reply")))
-
-    def parse(text: Column) -> Column:
-        return parse_object(text, BRIEFING_FIELDS)
-
-    document = F.coalesce(parse(F.col("text")), let(repair_json(F.col("text")), parse))
-    return with_computed(texts, "document", document).select(
+    return with_computed(texts, "document", _briefing_document(F.col("text"))).select(
         "report_date",
         "reply_id",
         or_blank("document.overall_assessment").alias("overall_assessment"),

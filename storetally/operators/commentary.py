@@ -10,19 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storetally.functions.arrays import collect_in_order, or_empty
 from storetally.functions.text import render
-from storetally.operators.ads import by_spend
-from storetally.operators.analyses import BRIEFING, COMPETITOR
+from storetally.operators.ads import CAMPAIGN_COLUMNS, by_spend
+from storetally.operators.analyses import BRIEFING, COMPETITOR, merged_briefing
 from storetally.operators.competitors import competitor_comparison
-from storetally.operators.reports import analysis_context, describe
-from storetally.scaling.ranking import top_per_group
+from storetally.operators.reports import campaign_entry, day_context, describe
+from storetally.scaling.ranking import number_rows
+from storetally.storage.scratch import checkpoint
 
-CAMPAIGNS_PER_PROMPT = 30
+CAMPAIGNS_PER_PART = 30
+# What one piece of commentary is about.
+SUBJECT = ["report_date", "kind", "brand"]
 CAMPAIGN_TOTALS = ("spend", "purchases", "purchase_value")
 
 BRIEFING_PROMPT = """\
 You advise an online fashion shop on performance marketing. The record below holds one day's ad \
-figures, its largest campaigns, totals over all campaigns, the week so far and the shop's real orders. Money is in won.
+figures, totals over all campaigns, the week so far and the shop's real orders. Money is in won. The campaigns come \
+in parts by falling spend, and this is part {part} of {parts}: assess the whole day, and advise on these campaigns.
 Answer in Korean with one JSON object and nothing else. Its fields: overall_assessment (three or four \
 sentences that cite figures), weekly_trends (three objects with rank, title, description), \
 action_items (three objects with priority, action, reason), optimization_suggestions (three texts).
@@ -63,28 +68,44 @@ class LanguageModel:
     first_pause_seconds: float = 2.0
 
 
-def commentary_prompts(stats: DataFrame, campaigns: DataFrame, competitor_lists: DataFrame) -> DataFrame:
-    """One briefing ``prompt`` per day with ad spend or orders, and one competitor prompt per day and brand.
+def commentary_prompts(
+    stats: DataFrame, campaigns: DataFrame, competitor_lists: DataFrame, campaigns_per_part: int = CAMPAIGNS_PER_PART
+) -> DataFrame:
+    """The briefing ``prompt`` of each day with ad spend, campaigns or orders, and one per day and competitor.
 
-    A prompt has to fit a model, so it details the leading campaigns and gives exact totals over all of them.
+    A prompt has to fit a model, so a briefing comes in numbered parts, and every campaign is in exactly one ``part``.
     """
-    totals = campaigns.groupBy("report_date").agg(
-        F.struct(
-            F.count("*").alias("count"), *(F.round(F.sum(name), 2).alias(name) for name in CAMPAIGN_TOTALS)
-        ).alias("all_campaigns")
-    )
-    leading = top_per_group(campaigns, ["report_date"], by_spend(), CAMPAIGNS_PER_PROMPT)
-    context = analysis_context(stats, leading).join(totals, "report_date", "left")
-    briefings = context.where((F.col("spend") != 0) | F.col("shop_order_count").isNotNull()).select(
-        "report_date",
-        F.lit(BRIEFING).alias("kind"),
-        F.lit("").alias("brand"),
-        render(BRIEFING_PROMPT, record=F.to_json(F.struct(*context.columns))).alias("prompt"),
+    campaigns = checkpoint(campaigns.select(*CAMPAIGN_COLUMNS, "purchase_value"))
+    # Exact sums, so that unchanged figures always give the very same prompt.
+    sums = (F.sum(F.col(name).try_cast("decimal(28, 2)")).cast("double").alias(name) for name in CAMPAIGN_TOTALS)
+    totals = campaigns.groupBy("report_date").agg(F.struct(F.count("*").alias("count"), *sums).alias("all_campaigns"))
+    days = day_context(stats).join(totals, "report_date", "left")
+    active = days.where((F.col("spend") != 0) | F.isnotnull("shop_order_count") | F.isnotnull("all_campaigns"))
+    count = F.coalesce(F.ceil(F.col("all_campaigns.count") / campaigns_per_part), F.lit(1)).cast("int")
+    day_parts = active.withColumn("parts", count).withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
+
+    ranked = number_rows(campaigns, by_spend(), within=["report_date"])
+    part = F.ceil(F.col("rank") / campaigns_per_part).cast("int").alias("part")
+    listed = ranked.groupBy("report_date", part).agg(collect_in_order(campaign_entry(), "rank").alias("campaigns"))
+    record = F.to_json(F.struct(*days.columns, or_empty("campaigns").alias("campaigns")))
+    briefings = day_parts.join(listed, ["report_date", "part"], "left").select(
+        "report_date", F.lit(BRIEFING), F.lit(""), "part", render(BRIEFING_PROMPT, record=record)
     )
     competitors = competitor_comparison(competitor_lists, stats).select(
-        "report_date", F.lit(COMPETITOR).alias("kind"), "brand", describe(COMPETITOR_PROMPT).alias("prompt")
+        "report_date", F.lit(COMPETITOR), "brand", F.lit(1), describe(COMPETITOR_PROMPT)
+    )
+    return briefings.union(competitors).toDF(*SUBJECT, "part", "prompt")
+
+
+def combine_parts(parts: DataFrame) -> DataFrame:
+    """One ``reply`` and ``prompt_hash`` for each subject all of whose parts have a reply."""
+    subjects = parts.groupBy(*SUBJECT).agg(
+        F.count_if(F.isnull("reply")).alias("unanswered"),
+        F.sha2(F.array_join(collect_in_order("prompt_hash", "part"), ""), 256).alias("prompt_hash"),
+        collect_in_order("reply", "part").alias("replies"),
     )
-    return briefings.unionByName(competitors)
+    reply = F.when(F.col("kind") == BRIEFING, merged_briefing("replies")).otherwise(F.get("replies", 0))
+    return subjects.where(F.col("unanswered") == 0).select(*SUBJECT, reply.alias("reply"), "prompt_hash")
 
 
 def ask_model(prompts: DataFrame, model: LanguageModel) -> DataFrame:

@@ -20,7 +20,6 @@ from storetally.scaling.ranking import number_rows
 from storetally.storage.scratch import checkpoint
 
 ENTRIES_PER_PAGE = 2_000
-PAGE_KEY = ["report_date", "page"]
 
 SHOP_FIGURES = html.figure_table(
     "쇼핑몰",
@@ -53,6 +52,12 @@ CAMPAIGN_CELLS = {
     "노출": "{impressions}",
     "CTR": "{ctr_text}",
 }
+# The sections that come in numbered parts, with their title and the body of one part.
+SECTIONS = {
+    "campaigns": ("캠페인", html.table("지출 순", CAMPAIGN_CELLS, "{campaigns_html}")),
+    "brands": ("경쟁사", "{brands_html}"),
+}
+PART_LINK = '<p><a href="{file}">{page}쪽</a></p><iframe src="{file}" loading="lazy" width="100%" height="600"></iframe>'
 
 
 def _paragraph(label: str, column: str) -> Column:
@@ -142,31 +147,50 @@ def report_documents(
     analyses: DataFrame,
     entries_per_page: int = ENTRIES_PER_PAGE,
 ) -> DataFrame:
-    """One ``document`` per day with its figures, commentary, campaign table and competitor section.
+    """One ``document`` per day with its figures and commentary, which links to and shows its numbered parts.
 
-    A day with more than ``entries_per_page`` campaigns or brands continues on linked pages, so nothing
-    is left out and no task has to hold an unbounded document.
+    The parts hold the campaign table and the competitor section, ``entries_per_page`` ``entries`` each. The layout is
+    the same for a day of any size, nothing is left out, and no task has to hold an unbounded document.
     """
     ranked = number_rows(checkpoint(campaigns.select(*CAMPAIGN_COLUMNS)), by_spend(), within=["report_date"])
     brands = number_rows(checkpoint(lists.join(analyses, SNAPSHOT_KEY, "full")), ["brand"], within=["report_date"])
-    sections = {
-        "overview": (stats.join(briefings, "report_date", "left").withColumn("rank", F.lit(1)), _overview()),
-        "campaigns": (format_metrics(ranked), _campaign_row()),
-        "brands": (brands, _brand_block()),
-    }
-    pages = checkpoint(paged(sections, "report_date", entries_per_page))
+    sections = {"campaigns": (format_metrics(ranked), _campaign_row()), "brands": (brands, _brand_block())}
+    days = checkpoint(stats.join(briefings, "report_date", "left").select("report_date", _overview().alias("overview")))
     # One row per report day, so safe to broadcast.
-    days = pages.groupBy("report_date").agg(F.max("page").alias("pages"), F.sum("overview").alias("reported"))
-    pages = pages.join(F.broadcast(days.where(F.col("reported") > 0)), "report_date")
-
-    stem, page = render("report_{report_date}"), F.col("page")
-    document = html.document(
-        render("{report_date} 일일 보고서"),
-        "overview_html",
-        render(html.table("캠페인", CAMPAIGN_CELLS, "{campaigns_html}")),
-        render("<h2>경쟁사</h2>{brands_html}"),
-        html.next_page_link(stem, page, F.col("pages")),
+    pages = paged(sections, "report_date", entries_per_page).join(F.broadcast(days), "report_date", "left_semi")
+    pages = checkpoint(pages)
+
+    counts = pages.groupBy("report_date").agg(*(F.count_if(F.col(name) > 0).alias(name) for name in SECTIONS))
+    reports = days.join(counts, "report_date", "left").select(
+        "report_date",
+        F.lit("report").alias("section"),
+        F.lit(1).alias("page"),
+        render("report_{report_date}.html").alias("file_name"),
+        html.document(render("{report_date} 일일 보고서"), "overview", *map(_part_links, SECTIONS)).alias("document"),
     )
-    return pages.fillna(0, ["campaigns", "brands"]).select(
-        *PAGE_KEY, html.page_file(stem, page).alias("file_name"), "campaigns", "brands", document.alias("document")
+    parts = [_parts(pages, section) for section in SECTIONS]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*parts, reports])
+
+
+def _part_file(section: str, page: Column) -> Column:
+    return render(f"report_{{report_date}}_{section}_{{page}}.html", page=page)
+
+
+def _parts(pages: DataFrame, section: str) -> DataFrame:
+    title, body = SECTIONS[section]
+    return pages.where(F.col(section) > 0).select(
+        "report_date",
+        F.lit(section).alias("section"),
+        "page",
+        _part_file(section, F.col("page")).alias("file_name"),
+        F.col(section).alias("entries"),
+        html.document(render(f"{{report_date}} {title} {{page}}쪽"), render(body)).alias("document"),
     )
+
+
+def _part_links(section: str) -> Column:
+    def link(page: Column) -> Column:
+        return render(PART_LINK, file=_part_file(section, page), page=page)
+
+    links = join_each(F.sequence(F.lit(1), section), link, "\n")
+    return F.when(F.col(section) > 0, render(f"<h2>{SECTIONS[section][0]}</h2>{{links}}", links=links))

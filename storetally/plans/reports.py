@@ -81,7 +81,7 @@ def analysis_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def commentary_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compose the prompts that ask a model for each day's briefing and competitor commentary.
 
-    One row per day with ad spend or orders, and one per day and brand, to review or to send in a batch.
+    One row per part of a day's briefing, and one per day and brand. Every campaign is in exactly one part.
     """
     return jobs.daily_prompts(jobs.DailyTables.computed(Shop(spark, data_dir)))
 
@@ -115,6 +115,6 @@ def latest_briefing(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 def daily_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an HTML report for every day and return the documents.
 
-    One row per file. A day with very many campaigns or brands continues on linked pages.
+    One row per file: each day's document, and the numbered parts with its campaigns and competitors that it shows.
     """
     return jobs.write_reports(jobs.DailyTables.computed(Shop(spark, data_dir)), scratch_folder(spark, "export"))

@@ -11,12 +11,14 @@ from storetally.storage.tables import DatedTable, KeyedTable, StoredTable
 # The tables that are upserted, with their keys.
 KEYED_TABLES = {
     "briefing_analysis": ["report_date"],
+    "chat_answers": ["message_id"],
     "chat_intent_counts": ["message_date", "route", "intent"],
     "competitor_analysis": ["report_date", "brand"],
     "customer_summary": ["cust_key"],
     "daily_shop_stats": ["order_date"],
     "daily_stats": ["report_date"],
     "model_replies": ["report_date", "kind", "brand"],
+    "model_reply_parts": ["report_date", "kind", "brand", "part"],
     "monthly_buyers": ["month"],
     "order_versions": ["order_key"],
     "product_totals": ["product"],

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from storetally.jobs.daily import DailySources, run_daily, upsert_briefing_analyses
+from storetally.jobs.daily import DailySources, read_briefing_analyses, run_daily, upsert_briefing_analyses
 from storetally.jobs.morning import NoRun, run_morning
 from storetally.jobs.reports import CommentaryResult, DailyTables, daily_prompts, write_commentary, write_reports
 from storetally.jobs.sales import read_product_sales
@@ -14,6 +14,7 @@ from storetally.operators import reports
 from storetally.operators.commentary import LanguageModel
 from storetally.operators.documents import report_documents
 from storetally.shop import Shop
+from storetally.storage.scratch import materialize
 from tests.records import ad, day, item, listing, oms_order, order, reply, run
 from tests.support import assert_same_rows, tuples
 
@@ -61,37 +62,67 @@ def test_the_latest_briefing_may_carry_older_commentary(shop):
     assert shown == [(day("2024-03-03"), True, None, day("2024-03-01"))]
 
 
-def test_every_day_gets_an_escaped_report_file(spark, shop, tmp_path):
-    write_reports(DailyTables.computed(shop), tmp_path / "reports")
-    files = {
-        path.name: path.read_text("utf-8") for path in Path(current_export(spark, tmp_path / "reports")).glob("*.html")
-    }
-    assert sorted(files) == [f"report_2024-03-0{number}.html" for number in (1, 2, 3)]
-    for expected in ("₩12,345", "-1건", "&lt;b&gt;순항", "주말 강세", "Tee &amp; Cap", "모자 인기", "캠페인1", "</html>"):
-        assert expected in files["report_2024-03-01.html"]
-    assert re.findall("<h2>(.*?)</h2>", files["report_2024-03-03.html"]) == ["광고"]
+def test_every_day_gets_one_escaped_report_that_links_to_its_parts(shop, tmp_path):
+    write_reports(DailyTables.computed(shop), tmp_path)
+    files = {path.name: path.read_text("utf-8") for path in Path(tmp_path, "reports").glob("*.html")}
+    days = [f"report_2024-03-0{number}.html" for number in (1, 2, 3)]
+    parts = re.findall('href="(.*?)"', files[days[0]])
+    assert parts == ["report_2024-03-01_campaigns_1.html", "report_2024-03-01_brands_1.html"]
+    assert sorted(files) == sorted(days + parts)
+    for expected in ("₩12,345", "-1건", "&lt;b&gt;순항", "주말 강세", "</html>"):
+        assert expected in files[days[0]]
+    assert "캠페인1" in files[parts[0]] and "Tee &amp; Cap" in files[parts[1]] and "모자 인기" in files[parts[1]]
+    assert re.findall("<h2>(.*?)</h2>", files[days[2]]) == ["광고"]
 
 
-def test_a_long_campaign_table_continues_on_linked_pages(shop):
+def test_a_long_campaign_table_only_has_more_parts(shop):
     inputs = shop.daily_stats, shop.campaigns, shop.briefings, shop.competitor_lists, shop.competitor_analyses
-    pages = report_documents(*inputs, entries_per_page=2).where("campaigns > 0").orderBy("page").collect()
-    assert [re.findall(r"캠페인(\d)", page.document) for page in pages] == [["5", "4"], ["3", "2"], ["1"]]
-    assert [re.findall('href="(.*?)"', page.document) for page in pages] == [
-        [pages[1].file_name],
-        [pages[2].file_name],
-        [],
-    ]
+    files = dict(tuples(report_documents(*inputs, entries_per_page=2), "file_name", "document"))
+    parts = re.findall('href="(.*?)"', files["report_2024-03-01.html"])
+    assert [re.findall(r"캠페인(\d)", files[part]) for part in parts] == [["5", "4"], ["3", "2"], ["1"], []]
+    assert len(files) == 3 + len(parts)
 
 
-def test_prompts_carry_the_whole_day(shop):
+def test_prompts_carry_the_days_figures(shop):
     composed = daily_prompts(DailyTables.computed(shop)).collect()
-    prompts = {(str(on), brand): prompt for on, _, brand, prompt in composed}
+    prompts = {(str(row.report_date), row.brand): row.prompt for row in composed}
     assert sorted(prompts) == [("2024-03-01", ""), ("2024-03-01", "rival"), ("2024-03-02", "")]
     record = json.loads(prompts["2024-03-01", ""].rpartition("\n\n")[2])
     assert (len(record["campaigns"]), record["all_campaigns"]["spend"], record["shop_revenue"]) == (5, 15_000, 12_345)
     assert "1. Tee & Cap / 1,000원" in prompts["2024-03-01", "rival"]
 
 
+def test_every_campaign_is_in_one_part_and_a_restated_day_is_asked_again(spark, data_dir, warehouse):
+    def advise(prompt):
+        record = json.loads(prompt.rpartition("\n\n")[2])
+        names = [campaign["name"] for campaign in record["campaigns"]]
+        advice = {"overall_assessment": str(record["spend"]), "optimization_suggestions": names}
+        return f"```json\n{json.dumps(advice)}```"
+
+    def fail_on_the_last_part(prompt):
+        if "part 4 of 4" in prompt:
+            raise TimeoutError
+        return advise(prompt)
+
+    def prompts_of(spend):
+        campaigns = [ad(1000 - n // 2, seq=n, run_id=1, campaign_name=f"c{n}") for n in range(100)]
+        folder = data_dir(daily_runs=[run(1, "2024-03-01", ad(spend))], ad_campaign_rows=campaigns)
+        return materialize(daily_prompts(DailyTables.computed(Shop(spark, folder))))
+
+    first, restated, names = prompts_of(1_000), prompts_of(9_000), [f"c{n}" for n in range(100)]
+    parts = [re.findall(r'"(c\d+)"', prompt) for _, prompt in tuples(first, "part", "prompt")]
+    assert parts == [names[:30], names[30:60], names[60:90], names[90:]]
+
+    for prompts, ask, result, assessment in (
+        (first, advise, CommentaryResult(4, 0), "1000.0"),
+        (restated, fail_on_the_last_part, CommentaryResult(3, 1), "1000.0"),
+        (restated, advise, CommentaryResult(1, 0), "9000.0"),
+    ):
+        assert write_commentary(prompts, LanguageModel(ask, tasks=2, attempts=1), warehouse) == result
+        stored = read_briefing_analyses(warehouse)
+        assert tuples(stored, "overall_assessment", "optimization_suggestions") == [(assessment, names)]
+
+
 def test_commentary_retries_and_later_asks_only_what_is_missing(shop, warehouse):
     asked = set()
 
@@ -113,8 +144,8 @@ def test_commentary_retries_and_later_asks_only_what_is_missing(shop, warehouse)
 
 def test_new_commentary_replaces_an_analysis_that_came_as_input(rows, warehouse):
     upsert_briefing_analyses(rows("model_replies", reply(700, "2024-03-01", {"overall_assessment": "old"})), warehouse)
-    fields = "report_date: date, kind: string, brand: string, prompt: string"
-    prompts = rows(fields, (day("2024-03-01"), "briefing", "", "?"))
+    fields = "report_date: date, kind: string, brand: string, part: int, prompt: string"
+    prompts = rows(fields, (day("2024-03-01"), "briefing", "", 1, "?"))
     write_commentary(prompts, LanguageModel(lambda _: '{"overall_assessment": "new"}'), warehouse)
     assert tuples(warehouse["briefing_analysis"].read(), "reply_id", "overall_assessment") == [(701, "new")]
 
