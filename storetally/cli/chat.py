@@ -16,17 +16,18 @@ def route_chat(spark: SparkSession, args: Namespace) -> dict:
     return {"messages": jobs.route_chat(shop, warehouse_of(spark, args)).count()}
 
 
-@command("--input", "--warehouse", optional=["--rules", "--model", "--tz"])
+@command("--input", "--warehouse", optional=["--as-asked", "--rules", "--model", "--tz"])
 def answer_chat(spark: SparkSession, args: Namespace) -> dict:
-    """Store the reply to every logged question of an allowed user."""
+    """Store the reply to every logged question of an allowed user, from the stored tables."""
     shop = Shop(spark, args.input, args.tz, args.rules)
-    return {"replies": jobs.answer_chat(shop, warehouse_of(spark, args), args.model).count()}
+    return {"replies": jobs.answer_chat(shop, warehouse_of(spark, args), args.model, args.as_asked).count()}
 
 
-@command("--input", "--questions", optional=["--rules", "--model", "--tz"])
+@command("--warehouse", "--questions", optional=["--rules", "--model", "--tz"])
 def ask(spark: SparkSession, args: Namespace) -> dict:
-    """Give the intent and the reply that each of these questions would get now."""
-    replies = jobs.answer_questions(Shop(spark, args.input, args.tz, args.rules), args.questions, now(args), args.model)
+    """Give the intent of each of these questions, and its reply from the stored tables."""
+    warehouse = warehouse_of(spark, args)
+    replies = jobs.answer_questions(warehouse, args.questions, now(args), args.model, args.rules, args.tz)
     # One row per question on the command line.
     rows = sorted(replies.select("message_id", "utterance", "intent", "outcome", "reply").collect())
     return {"answers": [row.asDict() for row in rows]}

@@ -47,7 +47,7 @@ def backfill_days(spark: SparkSession, args: Namespace) -> dict:
 
 @command("--warehouse", "--model", optional=["--input", "--day", "--tz"])
 def write_commentary(spark: SparkSession, args: Namespace) -> dict:
-    """Have a language model comment on the stored days, or those of --input, that have no reply yet."""
+    """Have a language model comment on the stored days, or those of --input, that are new or have changed."""
     prompts = reports.daily_prompts(_tables(spark, args))
     return asdict(reports.write_commentary(prompts, args.model, warehouse_of(spark, args)))
 

@@ -78,6 +78,7 @@ OPTIONS = {
     "--rules": {"type": json_file, "default": INTENT_RULES, "help": "JSON file of intent: [keywords], by priority"},
     "--model": {"type": language_model, "help": "module:function that turns a prompt into a reply"},
     "--questions": {"nargs": "+", "help": "the questions, each as one argument"},
+    "--as-asked": {"action": "store_true", "help": "answer from the input tables as they were at each question"},
     # Streams.
     "--table": {"choices": list(STREAM_INPUTS), "help": "the table to keep current"},
     "--interval": {"help": "keep running with a batch this often, e.g. '5 minutes' (default: catch up and stop)"},

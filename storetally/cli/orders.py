@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storetally.cli.command import UsageError, command, export_or_show, now, yesterday
+from storetally.cli.command import UsageError, command, export_or_show, now, warehouse_of, yesterday
 from storetally.jobs import orders as jobs
 from storetally.jobs import publication
 from storetally.jobs.ingest import desk_orders
@@ -42,6 +42,13 @@ def export_picking_list(spark: SparkSession, args: Namespace) -> dict:
     return _counts(jobs.export_picking_list(_orders(spark, args), args.output, args.first, args.last))
 
 
+@command("--warehouse", one_of=SOURCES, optional=["--max-pages"])
+def refresh_backlog(spark: SparkSession, args: Namespace) -> dict:
+    """Store the size and the leading product families of the shipping backlog, for the chat bot."""
+    orders = _orders(spark, args, ["prod_name", "qty"])
+    return {"families": jobs.refresh_backlog(orders, warehouse_of(spark, args)).count()}
+
+
 @command(one_of=SOURCES, optional=["--max-pages", "--output"])
 def list_memos(spark: SparkSession, args: Namespace) -> dict:
     """Show or export the orders that have an active staff memo."""

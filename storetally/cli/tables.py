@@ -35,9 +35,9 @@ def stage_orders(spark: SparkSession, args: Namespace) -> dict:
     optional=["--input", "--interval", "--files-per-batch", "--rules", "--tz", "--grain"],
 )
 def follow(spark: SparkSession, args: Namespace) -> dict:
-    """Keep a table current from arriving Parquet files. Chat counts also need --input for the allow-list."""
-    if args.table == "chat_intent_counts" and not args.input:
-        raise UsageError("following chat_intent_counts needs --input for the allow-list")
+    """Keep a table current from arriving Parquet files. Chat tables also need --input for the allow-list."""
+    if args.table.startswith("chat_") and not args.input:
+        raise UsageError(f"following {args.table} needs --input for the allow-list")
     rows = stream_files(spark, args.landing, streams.STREAM_INPUTS[args.table](), args.files_per_batch)
     target = warehouse_of(spark, args), args.interval
     starts = {
@@ -49,6 +49,9 @@ def follow(spark: SparkSession, args: Namespace) -> dict:
         "chat_intent_counts": lambda: streams.follow_chat_intents(
             rows, read_table(spark, args.input, "allowed_users"), *target, args.tz, args.rules
         ),
+        "chat_answers": lambda: streams.follow_chat_answers(
+            rows, read_table(spark, args.input, "allowed_users"), *target, args.rules
+        ),
     }
     stream = starts[args.table]()
     stream.awaitTermination()

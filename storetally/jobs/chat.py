@@ -1,73 +1,170 @@
 """Routing and answering the chat bot's questions."""
 
 from collections.abc import Sequence
+from contextlib import suppress
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storetally.functions.chat import INTENT_RULES, IntentRules
+from storetally.functions.dates import SHOP_TIME_ZONE
 from storetally.functions.text import render, strip, truncate_text
-from storetally.operators import answers, chat_replies
+from storetally.jobs.reports import DailyTables
+from storetally.operators import answers, chat_replies, fulfilment
 from storetally.operators.ads import campaign_figures
-from storetally.operators.chat import UNKNOWN_USER, allowed_route, blocked_senders, classify_messages
+from storetally.operators.analyses import latest_analysis
+from storetally.operators.chat import ANSWER, UNKNOWN_USER, allowed_route, blocked_senders, classify_messages
 from storetally.operators.commentary import QUESTION_PROMPT, LanguageModel, ask_model
+from storetally.operators.competitor_replies import competitor_texts
+from storetally.operators.competitors import fetched_lists
+from storetally.operators.daily import latest_stats
 from storetally.scaling.joins import join_lookup
 from storetally.shop import Shop
+from storetally.sources.tables import empty_table
 from storetally.storage.scratch import materialize
 from storetally.storage.warehouse import Warehouse
 
 BY_MODEL = "model"
 
 
+@dataclass(frozen=True)
+class Knowledge:
+    """What the bot answers from. Stats, campaigns and competitor lists are those of each of the ``runs``."""
+
+    runs: DataFrame
+    stats: DataFrame
+    campaigns: DataFrame
+    briefings: DataFrame
+    competitor_lists: DataFrame
+    competitor_analyses: DataFrame
+    best_sellers: DataFrame
+    backlog: DataFrame
+
+    @classmethod
+    def as_logged(cls, shop: Shop) -> "Knowledge":
+        """Every run of the input tables, so that each logged question sees what was known when it was asked."""
+        return cls(
+            shop.table("daily_runs"),
+            materialize(shop.run_stats),
+            campaign_figures(shop.table("ad_campaign_rows")),
+            shop.briefings,
+            fetched_lists(shop.table("competitor_listings")),
+            shop.competitor_analyses,
+            chat_replies.product_topics(shop.table("stored_sales")),
+            fulfilment.top_backlog_families(shop.waiting_lines),
+        )
+
+    @classmethod
+    def stored(cls, warehouse: Warehouse) -> "Knowledge":
+        """The warehouse as it is now, each stored day as a run that every question sees. Any table may be missing."""
+        tables, backlog = DailyTables.stored(warehouse), warehouse["backlog_families"]
+
+        def as_runs(days: DataFrame) -> DataFrame:
+            long_ago = dict.fromkeys(("started_at", "created_at"), F.timestamp_seconds(F.lit(0)))
+            return days.withColumns({"run_id": F.unix_date("report_date"), **long_ago})
+
+        recent = materialize(as_runs(latest_stats(tables.stats)))
+        last_day = F.lit(recent.agg(F.max("report_date")).first()[0]).cast("date")
+        nothing_waiting = fulfilment.waiting_lines(empty_table(warehouse.spark, "oms_orders"))
+        return cls(
+            as_runs(tables.stats.select("report_date")),
+            recent,
+            as_runs(tables.campaigns.where(F.col("report_date") == last_day)),
+            latest_analysis(tables.briefings).withColumn("report_date", last_day),
+            as_runs(tables.competitor_lists),
+            tables.competitor_analyses,
+            _stored_best_sellers(warehouse),
+            backlog.read() if backlog.exists() else fulfilment.top_backlog_families(nothing_waiting),
+        )
+
+    def replies(self, routed: DataFrame, model: LanguageModel | None = None, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+        """The reply to each routed question of an allowed user.
+
+        With a ``model``, open questions get its answer; otherwise, and where it fails, the figures that bear on them.
+        """
+        questions = materialize(chat_replies.answerable(routed))
+        by_run = chat_replies.run_topics(self.stats, self.campaigns, self.briefings)
+        topics = [by_run, self.best_sellers, chat_replies.delivery_topic(self.backlog)]
+        about_rivals = answers.questions_about(questions, "competitor")
+        if not about_rivals.isEmpty():
+            known = self.runs, self.competitor_lists, self.competitor_analyses
+            texts = competitor_texts(about_rivals, *known, chat_replies.REPLY_LENGTH)
+            topics.append(chat_replies.competitor_topics(texts))
+        every_topic = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), topics)
+        replies = chat_replies.reply_to_questions(questions, self.runs, every_topic, tz)
+        return replies if model is None else _with_model_answers(materialize(replies), model)
+
+
 def route_chat(shop: Shop, warehouse: Warehouse) -> DataFrame:
     """Store every request's route and intent in ``routed_messages``, and log the ``blocked_senders``."""
     table = warehouse["routed_messages"]
-    table.replace(shop.questions.drop("raw_text"))
+    table.replace(shop.questions)
     routed = table.read()
     warehouse["blocked_senders"].replace(blocked_senders(routed))
     return routed
 
 
-def answer_chat(shop: Shop, warehouse: Warehouse, model: LanguageModel | None = None) -> DataFrame:
-    """Store the reply to every question of an allowed user in ``chat_replies``.
+def answer_chat(
+    shop: Shop, warehouse: Warehouse, model: LanguageModel | None = None, as_asked: bool = False
+) -> DataFrame:
+    """Store the reply to every logged question of an allowed user in ``chat_replies``.
 
-    With a ``model``, open questions get its answer; otherwise, and where it fails, the figures that bear on them.
+    Replies come from the stored tables, or with ``as_asked`` from the input tables as they were at each question.
     """
-    table = warehouse["chat_replies"]
-    table.replace(_replies(shop, shop.questions, model))
+    table, knowledge = warehouse["chat_replies"], Knowledge.as_logged(shop) if as_asked else Knowledge.stored(warehouse)
+    table.replace(knowledge.replies(shop.questions, model, shop.tz))
     return table.read()
 
 
+def answer_new_messages(routed: DataFrame, warehouse: Warehouse, model: LanguageModel | None = None) -> None:
+    """Add the answers that ``chat_answers`` lacks, from the stored tables as they are now. An answer never changes."""
+    table = warehouse["chat_answers"]
+    questions = routed.where(F.col("route") == ANSWER).withColumn("received_at", F.lit(None).cast("timestamp"))
+    if table.exists():
+        questions = questions.join(table.read(), table.keys, "left_anti")
+    table.upsert(Knowledge.stored(warehouse).replies(questions, model))
+
+
 def answer_questions(
-    shop: Shop, texts: Sequence[str], asked_at: datetime, model: LanguageModel | None = None
+    warehouse: Warehouse,
+    texts: Sequence[str],
+    asked_at: datetime,
+    model: LanguageModel | None = None,
+    rules: IntentRules = INTENT_RULES,
+    tz: str = SHOP_TIME_ZONE,
 ) -> DataFrame:
-    """The replies that these questions would get at a moment, whoever asked. ``message_id`` counts them from 1."""
-    asked = shop.spark.range(1).select(F.posexplode(F.lit(list(texts))).alias("position", "raw_text"))
-    routed = asked.withColumns(
-        {
-            "message_id": F.col("position") + 1,
-            "received_at": F.lit(asked_at),
-            "user_id": F.lit(UNKNOWN_USER),
-            "utterance": strip("raw_text"),
-        }
+    """The replies to these questions from the stored tables, whoever asked. ``message_id`` counts them from 1."""
+    asked = warehouse.spark.range(1).select(F.posexplode(F.lit(list(texts))).alias("position", "said"))
+    routed = asked.select(
+        (F.col("position") + 1).alias("message_id"),
+        F.lit(asked_at).alias("received_at"),
+        F.lit(UNKNOWN_USER).alias("user_id"),
+        strip("said").alias("utterance"),
     ).withColumn("route", allowed_route())
-    return _replies(shop, classify_messages(routed, shop.intent_rules), model).drop("user_id")
-
-
-def _replies(shop: Shop, routed: DataFrame, model: LanguageModel | None) -> DataFrame:
-    by_run = chat_replies.run_topics(
-        materialize(shop.run_stats),
-        campaign_figures(shop.table("ad_campaign_rows")),
-        shop.briefings,
-        shop.competitor_lists,
-        shop.competitor_analyses,
-    )
-    products = chat_replies.product_topics(shop.table("stored_sales"))
-    delivery = chat_replies.delivery_topic(shop.waiting_lines)
-    topics = by_run.unionByName(products.unionByName(delivery), allowMissingColumns=True)
-
-    replies = chat_replies.reply_to_questions(routed, shop.table("daily_runs"), topics, shop.tz)
-    return replies if model is None else _with_model_answers(materialize(replies), model)
+    return Knowledge.stored(warehouse).replies(classify_messages(routed, rules), model, tz).drop("user_id")
+
+
+def store_model_contexts(shop: Shop, warehouse: Warehouse) -> DataFrame:
+    """Store each open question with the figures that a model gets for it in ``chat_contexts``."""
+    table, campaigns = warehouse["chat_contexts"], campaign_figures(shop.table("ad_campaign_rows"))
+    table.replace(answers.model_contexts(shop.questions, shop.table("daily_runs"), shop.run_stats, campaigns))
+    return table.read()
+
+
+def _stored_best_sellers(warehouse: Warehouse) -> DataFrame:
+    """Ranking reads the whole sales table, so its result is kept until that table has a new version."""
+    sales, ranked = warehouse["product_sales"], warehouse["best_seller_replies"]
+    if not sales.exists():
+        return chat_replies.product_topics(empty_table(warehouse.spark, "stored_sales"))
+    version = F.lit(sales.versions.current().number)
+    if not ranked.exists() or ranked.read().where(F.col("sales_version") == version).isEmpty():
+        # Another process may be answering at the same time, and its ranking serves as well.
+        with suppress(FileExistsError):
+            ranked.replace(chat_replies.product_topics(sales.read()).withColumn("sales_version", version))
+    return ranked.read().drop("sales_version")
 
 
 def _with_model_answers(replies: DataFrame, model: LanguageModel) -> DataFrame:

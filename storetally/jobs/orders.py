@@ -1,4 +1,4 @@
-"""Files for the order desk and the warehouse floor."""
+"""Files and figures for the order desk and the warehouse floor."""
 
 import logging
 from dataclasses import dataclass
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from storetally.operators import fulfilment
 from storetally.storage import exports
 from storetally.storage.scratch import checkpoint
+from storetally.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -67,3 +68,10 @@ def export_picking_list(
     written = Observation()
     counted = lines.observe(written, *fulfilment.line_counts()).drop("line_no")
     return _report(exports.write_csv(counted, output, PICKING_LIST_EXPORT), written, lines)
+
+
+def refresh_backlog(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace ``backlog_families``, which the chat bot answers shipping questions from; returns the table."""
+    table = warehouse["backlog_families"]
+    table.replace(fulfilment.top_backlog_families(fulfilment.waiting_lines(orders)))
+    return table.read()

@@ -4,19 +4,23 @@ Questions far outnumber the distinct answers, so answers are computed once per r
 then looked up.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetally.functions.ads import roas_band
+from storetally.functions.arrays import collect_in_order, or_empty
+from storetally.functions.chat import FREE_FORM
 from storetally.functions.dates import SHOP_TIME_ZONE, is_stale, local_date
 from storetally.functions.numbers import or_zero
 from storetally.functions.text import contains_any, truncate_text
+from storetally.operators.ads import top_campaigns
 from storetally.operators.chat import ANSWER, tag_message_periods
-from storetally.operators.daily import SHOP_FIGURES
+from storetally.operators.daily import RECENT_DAYS, SHOP_FIGURES, period_coverage
 from storetally.operators.products import ALL, PERIOD, period_best_sellers
 from storetally.operators.runs import with_current_run
 from storetally.scaling.joins import join_lookup
 from storetally.scaling.sizes import measured
+from storetally.storage.scratch import materialize
 
 DIRECT, NEEDS_MODEL, NO_DATA = "direct", "needs_model", "no_data"
 PRODUCTS_PER_ANSWER = 10
@@ -72,6 +76,53 @@ def answer_metric_questions(
     )
 
 
+def model_contexts(
+    routed: DataFrame, runs: DataFrame, run_stats: DataFrame, run_campaigns: DataFrame, campaigns: int = 5
+) -> DataFrame:
+    """The ``days`` and ``campaigns`` that a model gets for each open question, as known when it was asked.
+
+    A free-form question gets the latest day, a revenue question the days with revenue among the latest seven, and an
+    ad question those seven with the leading campaigns of the latest day that had any.
+    """
+    questions = questions_about(routed, "shop", "ads", FREE_FORM).withColumn("plain", asks_for_latest_figures())
+    # Every start changes what is known, also that of a rerun, so here the newest run is the one that started last.
+    asked = with_current_run(questions, runs.withColumn("report_date", F.col("started_at")), "received_at")
+    views = materialize(_known_after_each_run(run_stats, run_campaigns, campaigns))
+    known = join_lookup(asked, views, ["run_id"], "message_id", "left")
+
+    intent, recent = F.col("intent"), or_empty("recent")
+    is_direct = F.col("plain") & ((intent == "ads") | (F.get(recent, 0)["shop_revenue"] > 0))
+    is_open = (intent == FREE_FORM) | ((F.size(recent) > 0) & ~is_direct)
+    days = F.slice(recent, 1, F.when(intent == FREE_FORM, 1).otherwise(RECENT_DAYS))
+    dates, leading = days["report_date"], F.when(intent == "ads", F.col("leading"))
+    return known.where(is_open).select(
+        "message_id",
+        "utterance",
+        "intent",
+        period_coverage(F.array_min(dates), F.array_max(dates), F.size(days)).alias("period_label"),
+        F.filter(days, lambda day: (intent != "shop") | (day["shop_revenue"] > 0)).alias("days"),
+        leading["report_date"].alias("campaign_date"),
+        or_empty(leading["campaigns"]).alias("campaigns"),
+    )
+
+
+def _known_after_each_run(run_stats: DataFrame, run_campaigns: DataFrame, limit: int) -> DataFrame:
+    """The ``recent`` days and ``leading`` campaigns of the runs started so far. The window spans only the run log."""
+    campaign = F.struct("campaign_name", "spend", "roas", "purchases")
+    listed = top_campaigns(run_campaigns, limit, "run_id").groupBy("run_id")
+    runs = run_stats.join(listed.agg(collect_in_order(campaign, "rank").alias("campaigns")), "run_id", "left")
+
+    day = F.struct("report_date", "spend", "ad_roas", "ad_purchases", "ad_cpa", *SHOP_FIGURES)
+    run = F.struct("report_date", "run_id", day.alias("day"), "campaigns")
+    so_far = runs.withColumn("started", F.sort_array(F.collect_list(run).over(Window.orderBy("created_at")), asc=False))
+    counting = F.filter("started", lambda run, at: ~F.get("started", at - 1).report_date.eqNullSafe(run.report_date))
+    return so_far.select(
+        "run_id",
+        F.slice(counting, 1, RECENT_DAYS)["day"].alias("recent"),
+        F.get(F.filter(counting, lambda run: run["campaigns"].isNotNull()), 0).alias("leading"),
+    )
+
+
 def with_asked_period(questions: DataFrame) -> DataFrame:
     """Add the asked ``year`` and ``season`` as keys of :func:`~.products.period_best_sellers`, with their label."""
     tagged = tag_message_periods(questions)

@@ -26,10 +26,7 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def extract_messages(messages: DataFrame) -> DataFrame:
-    """The sender and the stripped ``utterance`` of each request, with defaults where they are not text.
-
-    ``raw_text`` also renders an utterance of another JSON type, such as a bare year.
-    """
+    """The sender and the stripped ``utterance`` of each request, with defaults where they are not text."""
 
     def if_text(value: Column) -> Column:
         # Of all JSON values, only text can be cast to bytes.
@@ -41,7 +38,6 @@ def extract_messages(messages: DataFrame) -> DataFrame:
         "received_at",
         F.coalesce(if_text(user), F.lit(UNKNOWN_USER)).alias("user_id"),
         strip(or_blank(if_text(utterance))).alias("utterance"),
-        or_blank(utterance.cast("string")).alias("raw_text"),
     )
 
 
@@ -88,7 +84,7 @@ def blocked_senders(routed: DataFrame) -> DataFrame:
 
 def tag_message_periods(questions: DataFrame) -> DataFrame:
     """Add the ``year`` and ``season`` that each question asks about, and a ``period_label`` for both."""
-    text = F.col("raw_text")
+    text = F.col("utterance")
     tagged = questions.withColumns({"year": asked_year(text), "season": asked_season(text)})
     return tagged.withColumn("period_label", period_label(F.col("year"), F.col("season")))
 

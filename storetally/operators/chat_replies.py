@@ -1,23 +1,22 @@
 """The text of the reply to every chat question.
 
 Each possible reply is written once, under a ``topic`` such as ``briefing:5001`` or
-``products:2024:spring``, and questions look theirs up in one join.
+``products:2024:spring``, and questions look theirs up in one join. A topic also carries the figures that its
+text quotes, for programs that show them in their own way.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetally.functions.ads import roas_band
-from storetally.functions.arrays import collect_in_order
+from storetally.functions.arrays import collect_in_order, or_empty
 from storetally.functions.chat import FREE_FORM
-from storetally.functions.dates import SHOP_TIME_ZONE, is_stale, local_date
+from storetally.functions.dates import LAST_EPOCH_SECOND, SHOP_TIME_ZONE, is_stale, local_date
 from storetally.functions.numbers import grouped
 from storetally.functions.text import non_blank, render, translate_code, truncate_text
 from storetally.operators import answers
 from storetally.operators.chat import ANSWER, EMPTY
-from storetally.operators.competitors import SNAPSHOT_KEY, best_sellers_text, has_products
 from storetally.operators.daily import RECENT_DAYS, period_coverage
-from storetally.operators.fulfilment import top_backlog_families
 from storetally.operators.products import period_best_sellers
 from storetally.operators.reports import describe, top_campaign_lines
 from storetally.operators.runs import with_current_run
@@ -42,12 +41,8 @@ def _lines(line: Column, order: str) -> Column:
     return non_blank(F.array_join(collect_in_order(line, order), "\n"))
 
 
-def _topics(rows: DataFrame, key: str, replies: dict[str, tuple[Column, Column]]) -> DataFrame:
-    entries = (
-        F.struct(render(f"{name}{key}").alias("topic"), text.alias("text"), needs_model.alias("needs_model"))
-        for name, (text, needs_model) in replies.items()
-    )
-    return rows.select(F.inline(F.array(*entries)), "report_date").where(F.isnotnull("text"))
+def _ranking(name: Column | str, units: str) -> Column:
+    return collect_in_order(F.named_struct(F.lit("name"), name, F.lit("qty"), units), "rank").alias("ranking")
 
 
 def _recent_days(run_stats: DataFrame) -> DataFrame:
@@ -69,35 +64,19 @@ def _recent_days(run_stats: DataFrame) -> DataFrame:
     )
 
 
-def _competitor_texts(lists: DataFrame, analyses: DataFrame) -> DataFrame:
-    """For each day, the lists and analysis of the brand that was commented on last."""
-    brands = lists.where(has_products()).join(analyses, SNAPSHOT_KEY, "left").drop("new_products", "benchmark_products")
-    labels = {"highlight": "핵심", "strength": "강점", "gap": "우리의 기회", "immediate_action": "추천 조치"}
-    text = F.concat_ws(
-        "\n",
-        render("{report_date} {brand} 인기 상품\n{listed}", listed=best_sellers_text("best_sellers")),
-        *(render(label + ": {value}", value=non_blank(name)) for name, label in labels.items()),
-    )
-    latest = latest_per_key(brands, ["report_date"], F.struct("reply_id", "brand"))
-    return latest.select("report_date", text.alias("competitor"))
-
-
-def run_topics(
-    run_stats: DataFrame, run_campaigns: DataFrame, briefings: DataFrame, lists: DataFrame, analyses: DataFrame
-) -> DataFrame:
-    """The replies that depend on which daily run was current: shop, ads, briefing, competitor and free-form.
+def run_topics(run_stats: DataFrame, run_campaigns: DataFrame, briefings: DataFrame) -> DataFrame:
+    """The replies that depend on which daily run was current: shop, ads, briefing and free-form.
 
-    A day without commentary or competitor lists shows the latest earlier ones. The windows here span
+    A day without commentary shows the latest earlier one. The windows here span
     only the run log, which grows with the calendar and not with the shop.
     """
-    so_far = Window.orderBy("report_date")
-    carried = {name: F.last(name, ignorenulls=True).over(so_far) for name in ("overall_assessment", "competitor")}
+    carried = F.last("overall_assessment", ignorenulls=True).over(Window.orderBy("report_date"))
     days = (
         run_stats.join(_recent_days(run_stats), "run_id")
         .join(top_campaign_lines(run_campaigns, CAMPAIGNS_PER_REPLY, "run_id"), "run_id", "left")
-        .join(briefings.select("report_date", "overall_assessment"), "report_date", "left")
-        .join(_competitor_texts(lists, analyses), "report_date", "left")
-        .withColumns(carried)
+        .join(briefings.select("report_date", "overall_assessment"), "report_date", "full")
+        .withColumn("overall_assessment", carried)
+        .where(F.isnotnull("run_id"))
     )
     shop = describe("주문 {shop_order_count}건 · 매출 {shop_revenue}원\n객단가 {shop_aov}원 · 실제 ROAS {shop_roas}x")
     ads = describe(
@@ -116,58 +95,76 @@ def run_topics(
         "ads_latest": (render("{report_date} 광고\n{ads}"), no),
         "ads": (ad_week, yes),
         "briefing": (F.concat_ws("\n\n", render("{report_date} 브리핑"), "shop", "ads", assessment), no),
-        "competitor": (F.col("competitor"), yes),
         FREE_FORM: (F.concat_ws("\n", render("{report_date} 기준 수치"), "shop", "ads"), yes),
     }
-    return _topics(days, ":{run_id}", replies)
+    entries = (
+        F.struct(render(name + ":{run_id}").alias("topic"), text.alias("text"), needs_model.alias("needs_model"))
+        for name, (text, needs_model) in replies.items()
+    )
+    return days.select(F.inline(F.array(*entries)), "report_date", "shop_revenue", "ad_roas", "overall_assessment")
+
+
+def competitor_topics(texts: DataFrame) -> DataFrame:
+    """The :func:`~.competitor_replies.competitor_texts`, each a topic of its own question."""
+    topic = render("competitor:{message_id}")
+    return texts.select(topic.alias("topic"), "text", F.lit(True).alias("needs_model"), "report_date")
 
 
 def product_topics(sales: DataFrame) -> DataFrame:
     """The best-seller list of every year and season."""
+    name = truncate_text(F.col("product"), answers.PRODUCT_NAME_LENGTH)
     line = render(
         "{rank}. {name} ({units}개, {revenue}원)",
-        name=truncate_text(F.col("product"), answers.PRODUCT_NAME_LENGTH),
+        name=name,
         units=grouped("total_qty"),
         revenue=grouped("total_revenue"),
     )
     span = answers.sales_year_span(sales)
     periods = period_best_sellers(sales, answers.PRODUCTS_PER_ANSWER).groupBy("year", "season")
-    listed = periods.agg(F.count("*").alias("length"), _lines(line, "rank").alias("listed"))
+    listed = periods.agg(_ranking(name, "total_qty"), _lines(line, "rank").alias("listed"))
     text = F.concat_ws(
         "\n",
-        render("판매 상위 {length}개 상품"),
+        render("판매 상위 {length}개 상품", length=F.size("ranking")),
         render("(판매 기록 {first}~{last}년)", first=span["first_year"], last=span["last_year"]),
         "listed",
     )
-    return listed.select(render("products:{year}:{season}").alias("topic"), text.alias("text"))
+    return listed.select(render("products:{year}:{season}").alias("topic"), text.alias("text"), "ranking")
 
 
-def delivery_topic(waiting_lines: DataFrame) -> DataFrame:
-    """The state of the shipping backlog; no row if nothing is waiting."""
+def delivery_topic(top_families: DataFrame) -> DataFrame:
+    """The shipping backlog from its :func:`~.fulfilment.top_backlog_families`; no row if nothing is waiting."""
     families = _lines(render("{rank}. {family} {units}개", units=grouped("waiting_qty")), "rank")
-    backlog = top_backlog_families(waiting_lines).groupBy("total_orders", "total_lines").agg(families.alias("families"))
+    backlog = top_families.groupBy("total_orders", "total_lines").agg(
+        families.alias("families"), _ranking("family", "waiting_qty")
+    )
     text = render(
         "배송 대기 주문 {orders}건 (품목 {lines}개)\n{families}", orders=grouped("total_orders"), lines=grouped("total_lines")
     )
-    return backlog.select(F.lit("delivery").alias("topic"), text.alias("text"))
+    return backlog.select(F.lit("delivery").alias("topic"), text.alias("text"), "ranking")
+
+
+def answerable(routed: DataFrame) -> DataFrame:
+    """The questions of allowed users. Each sees the runs started by ``asked_at``: all, if it has no ``received_at``."""
+    asked_at = F.coalesce("received_at", F.timestamp_seconds(F.lit(LAST_EPOCH_SECOND)))
+    return answers.with_asked_period(routed.where(F.col("route").isin(ANSWER, EMPTY))).withColumn("asked_at", asked_at)
 
 
-def reply_to_questions(routed: DataFrame, runs: DataFrame, topics: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
-    """The ``reply`` to every question of an allowed user, within the messenger's length limit.
+def reply_to_questions(questions: DataFrame, runs: DataFrame, topics: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+    """The ``reply`` to each :func:`answerable` question, within the messenger's length limit.
 
     The ``outcome`` is direct, no_data, or needs_model for an open question, whose reply lays out the
     figures that a person or a language model would answer it from.
     """
-    questions = answers.with_asked_period(routed.where(F.col("route").isin(ANSWER, EMPTY)))
     intent = F.col("intent")
     topic = (
         F.when(F.col("route") == EMPTY, EMPTY)
         .when(intent.isin(*FIXED_REPLIES), intent)
         .when(intent == "products", render("products:{year}:{season}"))
+        .when(intent == "competitor", render("competitor:{message_id}"))
         .when(answers.asks_for_latest_figures(), render("{intent}_latest:{run_id}"))
         .otherwise(render("{intent}:{run_id}"))
     )
-    asked = with_current_run(questions, runs, "received_at").withColumn("topic", topic)
+    asked = with_current_run(questions, runs, "asked_at").withColumn("topic", topic)
     found = join_lookup(asked, measured(topics), ["topic"], "message_id", "left")
 
     text = F.coalesce("text", translate_code(F.col("topic"), FIXED_REPLIES))
@@ -186,5 +183,9 @@ def reply_to_questions(routed: DataFrame, runs: DataFrame, topics: DataFrame, tz
         "intent",
         outcome.otherwise(answers.DIRECT).alias("outcome"),
         "report_date",
+        "shop_revenue",
+        "ad_roas",
+        F.when(intent == "briefing", F.col("overall_assessment")).alias("assessment"),
+        or_empty("ranking").alias("ranking"),
         truncate_text(reply, REPLY_LENGTH, REPLY_KEPT).alias("reply"),
     )

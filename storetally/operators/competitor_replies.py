@@ -1,0 +1,81 @@
+"""Replies to questions about competitors: about the brands that a question names, or else about all of them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storetally.functions.arrays import collect_in_order
+from storetally.functions.text import non_blank, render, strip
+from storetally.operators.competitors import SNAPSHOT_KEY, best_sellers_text, has_products
+from storetally.operators.runs import with_current_run
+from storetally.scaling.joins import join_lookup
+from storetally.scaling.ranking import top_per_group
+from storetally.scaling.sizes import measured
+from storetally.storage.scratch import materialize
+
+ANALYSIS_LABELS = {"highlight": "핵심", "strength": "강점", "gap": "우리의 기회", "immediate_action": "추천 조치"}
+# A question is searched only for the brands whose first characters it holds.
+OPENING_LENGTH = 3
+
+
+def competitor_texts(
+    questions: DataFrame, runs: DataFrame, lists: DataFrame, analyses: DataFrame, reply_length: int
+) -> DataFrame:
+    """A ``text`` and its ``report_date`` for each ``message_id``, from the lists fetched by the time ``asked_at``.
+
+    ``lists`` has a row per ``run_id`` and brand. A named brand shows its own latest list, or nothing if it had none
+    yet; it is never answered with another brand's.
+    """
+    runs = runs.select("run_id", "report_date", "started_at")
+    listed = lists.where(has_products()).select("run_id", "brand", "best_sellers")
+    dated = join_lookup(listed, runs, ["run_id"], "brand")
+    brands = materialize(_described(dated.join(analyses, SNAPSHOT_KEY, "left")))
+    named = materialize(_named_brands(questions, brands.select("brand").distinct()))
+
+    unnamed = questions.select("message_id", "asked_at").join(named, "message_id", "left_anti")
+    current = with_current_run(unnamed, runs.join(brands.select("run_id").distinct(), "run_id"), "asked_at")
+    overviews = join_lookup(current, measured(_overviews(brands, reply_length)), ["run_id"], "message_id")
+    return _latest_lists(named, brands).unionByName(overviews.select("message_id", "report_date", "text"))
+
+
+def _described(brands: DataFrame) -> DataFrame:
+    text = F.concat_ws(
+        "\n",
+        render("{report_date} {brand} 인기 상품\n{listed}", listed=best_sellers_text("best_sellers")),
+        *(render(label + ": {value}", value=non_blank(name)) for name, label in ANALYSIS_LABELS.items()),
+    )
+    line = F.concat_ws(" · ", "brand", render("1위 {name}", name=F.get("best_sellers.name", 0)), non_blank("highlight"))
+    return brands.select("run_id", "report_date", "started_at", "brand", text.alias("text"), line.alias("line"))
+
+
+def _named_brands(questions: DataFrame, brands: DataFrame) -> DataFrame:
+    said, name = F.lower("utterance"), F.lower(strip("brand"))
+
+    def pieces(length: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(said)), lambda start: F.substring(said, start, length))
+
+    openings = F.array_distinct(F.concat(*map(pieces, range(1, OPENING_LENGTH + 1))))
+    asked = questions.select("message_id", "asked_at", "utterance", F.explode(openings).alias("opening"))
+    known = brands.where(name != "").withColumn("opening", F.substring(name, 1, OPENING_LENGTH))
+    return asked.join(known, "opening").where(said.contains(name)).select("message_id", "asked_at", "brand")
+
+
+def _latest_lists(named: DataFrame, brands: DataFrame) -> DataFrame:
+    """A brand has one list per run, so its history is bounded by the calendar. Longer names come first."""
+    fetches = F.sort_array(F.collect_list(F.struct("report_date", "run_id", "started_at")), asc=False)
+    histories = measured(brands.groupBy("brand").agg(fetches.alias("fetches")))
+    latest = F.get(F.filter("fetches", lambda fetch: fetch["started_at"] <= F.col("asked_at")), 0)
+    chosen = join_lookup(named, histories, ["brand"], "message_id").select("message_id", "brand", latest["run_id"])
+    texts = join_lookup(chosen.toDF("message_id", "brand", "run_id"), brands, ["run_id", "brand"], "message_id")
+    listed = collect_in_order("text", F.struct(-F.length("brand"), "brand"))
+    return texts.groupBy("message_id").agg(
+        F.min("report_date").alias("report_date"), F.array_join(listed, "\n\n").alias("text")
+    )
+
+
+def _overviews(brands: DataFrame, reply_length: int) -> DataFrame:
+    """A line per brand of each run. A line takes two characters or more, so those left out could not be shown."""
+    counts = brands.groupBy("run_id", "report_date").agg(F.count("*").alias("brands"))
+    shown = top_per_group(brands.select("run_id", "brand", "line"), ["run_id"], ["brand"], reply_length // 2)
+    lines = shown.groupBy("run_id").agg(F.array_join(collect_in_order("line", "rank"), "\n").alias("lines"))
+    text = render("{report_date} 경쟁사 {brands}곳\n{lines}")
+    return counts.join(lines, "run_id").select("run_id", "report_date", text.alias("text"))

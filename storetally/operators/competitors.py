@@ -25,18 +25,19 @@ def competitor_lists(listings: DataFrame, runs: DataFrame) -> DataFrame:
 
     Either list may be empty. A listing that was delivered twice counts once.
     """
+    return fetched_lists(fetched_by(listings, runs, "brand"), "report_date")
+
+
+def fetched_lists(listings: DataFrame, day_key: str = "run_id") -> DataFrame:
+    """Like :func:`competitor_lists`, but for every run, whether or not a rerun has replaced it."""
 
     def leading(sort_code: str, length: int) -> Column:
         goods = F.first(F.when(F.col("sort_code") == sort_code, F.slice("goods", 1, length)), ignorenulls=True)
         return F.transform(or_empty(goods), lambda item, at: F.struct((at + 1).alias("rank"), *listed_product(item)))
 
-    return (
-        fetched_by(listings, runs, "brand")
-        .groupBy(*SNAPSHOT_KEY)
-        .agg(
-            leading("POPULAR", BEST_SELLERS_KEPT).alias("best_sellers"),
-            leading("NEWEST", NEW_PRODUCTS_KEPT).alias("new_products"),
-        )
+    return listings.groupBy(day_key, "brand").agg(
+        leading("POPULAR", BEST_SELLERS_KEPT).alias("best_sellers"),
+        leading("NEWEST", NEW_PRODUCTS_KEPT).alias("new_products"),
     )
 
 

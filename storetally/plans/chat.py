@@ -59,7 +59,16 @@ def chat_reply_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per question, within the messenger's length limit. An open question gets the figures that bear on it.
     """
-    return jobs.answer_chat(Shop(spark, data_dir), Warehouse.temporary(spark))
+    replies = jobs.answer_chat(Shop(spark, data_dir), Warehouse.temporary(spark), as_asked=True)
+    return replies.select("message_id", "user_id", "utterance", "intent", "outcome", "report_date", "reply")
+
+
+def chat_model_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assemble the recent days and campaigns that a language model gets for each open question.
+
+    One row per revenue, ad or free-form question that plain figures do not answer, as known when it was asked.
+    """
+    return jobs.store_model_contexts(Shop(spark, data_dir), Warehouse.temporary(spark)).drop("utterance")
 
 
 def chat_intent_counts(spark: SparkSession, data_dir: str) -> DataFrame:

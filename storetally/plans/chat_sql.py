@@ -8,8 +8,8 @@ requests AS (
     FROM (SELECT *, {json_object("payload")} AS doc FROM (SELECT DISTINCT * FROM chat_messages))
 ), messages AS (
     SELECT message_id, received_at, {shop_date("(epoch_us(received_at) // 1000000)")} AS message_date,
-        if(json_type(sender) = 'VARCHAR', sender ->> '$', 'unknown') AS user_id, coalesce(said ->> '$', '') AS text,
-        if(json_type(said) = 'VARCHAR', {strip("text")}, '') AS utterance
+        if(json_type(sender) = 'VARCHAR', sender ->> '$', 'unknown') AS user_id,
+        if(json_type(said) = 'VARCHAR', said ->> '$', '') AS text, {strip("text")} AS utterance
     FROM requests
 ), periods AS (
     SELECT message_id, nullif(regexp_extract(text, '20[0-9][0-9]'), '')::INT AS year,

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storetally.functions.chat import INTENT_RULES, IntentRules
 from storetally.functions.dates import SHOP_TIME_ZONE
+from storetally.jobs.chat import answer_new_messages
 from storetally.jobs.sales import refresh_sales
 from storetally.operators import chat, customers, daily, fulfilment, sketches
 from storetally.sources.schemas import LINE_FIELDS, oms_schema, table_schema
@@ -26,6 +27,7 @@ STREAM_INPUTS = {
     "product_sales": partial(oms_schema, LINE_FIELDS),
     "shipping_backlog": partial(oms_schema, ["qty"]),
     "chat_intent_counts": partial(table_schema, "chat_messages"),
+    "chat_answers": partial(table_schema, "chat_messages"),
 }
 
 
@@ -72,3 +74,21 @@ def follow_chat_intents(
     return upsert_changes(
         chat.intent_counts(messages, allowed_users, rules, tz), warehouse, "chat_intent_counts", interval
     )
+
+
+def follow_chat_answers(
+    messages: DataFrame,
+    allowed_users: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    rules: IntentRules = INTENT_RULES,
+) -> StreamingQuery:
+    """Answer arriving questions into ``chat_answers``, each batch from the stored tables as they then are.
+
+    That table is the only state: a message that it holds is not answered again.
+    """
+
+    def answer(batch: DataFrame) -> None:
+        answer_new_messages(chat.routed_questions(batch, allowed_users, rules), warehouse)
+
+    return for_each_batch(messages, warehouse, "chat_answers", answer, interval)

@@ -4,15 +4,22 @@ import random
 from datetime import timedelta
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
 from storetally.jobs.chat import answer_chat, answer_questions, route_chat
+from storetally.jobs.daily import DailySources, run_daily, upsert_briefing_analyses, upsert_daily_stats
+from storetally.jobs.orders import refresh_backlog
+from storetally.jobs.sales import overwrite_product_sales, refresh_sales
 from storetally.operators import chat
 from storetally.operators.commentary import LanguageModel
 from storetally.operators.runs import with_current_run
 from storetally.shop import Shop
+from storetally.sources.schemas import table_schema
+from storetally.sources.tables import stream_files
+from storetally.streaming.tables import follow_chat_answers
 from tests.records import ad, at, item, line, listing, message, oms_order, order, reply, run
-from tests.support import tuples
+from tests.support import arrow_table, tuples
 
 
 def test_odd_payloads_get_defaults(rows):
@@ -72,7 +79,8 @@ def test_the_current_run_equals_a_search_through_all_runs(rows):
 
 @pytest.fixture
 def shop(spark, data_dir):
-    texts = ["어제 매출", "ROAS", "캠페인 어때", "2024년 봄 베스트셀러", "2020년 베스트셀러", "배송대기", "재고", "경쟁사", "브리핑", "안녕", ""]
+    texts = ["어제 매출", "ROAS", "캠페인 어때", "2024년 봄 베스트셀러", "2020년 베스트셀러", "배송대기", "재고"]
+    texts += ["경쟁사 rival", "브리핑", "안녕", ""]
     early, late = message(20, "매출", sent="2024-03-01"), message(21, "매출", sent="2024-03-04")
     folder = data_dir(
         chat_messages=[
@@ -110,7 +118,7 @@ def test_each_intent_gets_its_reply(shop, warehouse):
         20: ("no_data", "없습니다"),
         21: ("direct", "3일 전"),
     }
-    replies = {row.message_id: row for row in answer_chat(shop, warehouse).collect()}
+    replies = {row.message_id: row for row in answer_chat(shop, warehouse, as_asked=True).collect()}
     assert set(replies) == set(expected)
     for number, (outcome, words) in expected.items():
         assert replies[number].outcome == outcome and words in replies[number].reply
@@ -124,14 +132,73 @@ def test_open_questions_go_to_the_model_and_fall_back_to_figures(shop, warehouse
             raise TimeoutError
         return prompt.rpartition("Question: ")[2]
 
-    replies = answer_chat(shop, warehouse, LanguageModel(parrot, attempts=1))
+    replies = answer_chat(shop, warehouse, LanguageModel(parrot, attempts=1), as_asked=True)
     assert tuples(replies.where("outcome = 'model'"), "message_id", "reply") == [(2, "캠페인 어때"), (9, "안녕")]
     assert tuples(replies.where("outcome = 'needs_model'"), "message_id") == [(7,)]
     assert replies.count() == 13
 
 
-def test_a_repeated_question_is_put_to_the_model_once(shop):
+def test_a_repeated_question_is_put_to_the_model_once(shop, warehouse):
     never_the_same = LanguageModel(lambda _: uuid4().hex)
-    replies = answer_questions(shop, ["안녕", " 안녕", "뭐해"], at("2024-03-02 03:00"), never_the_same)
+    upsert_daily_stats(shop.daily_stats, warehouse)
+    replies = answer_questions(warehouse, ["안녕", " 안녕", "뭐해"], at("2024-03-02 03:00"), never_the_same)
     (_, first), (_, repeated), (_, other) = tuples(replies, "message_id", "reply")
     assert first == repeated != other
+
+
+def test_a_competitor_question_gets_its_own_brand_as_fetched_by_then(spark, data_dir, warehouse):
+    questions = ["경쟁사 ALPHA는?", "경쟁사 어때", "경쟁사 alpha랑 zeta", "경쟁사 newcomer", "경쟁사 Q"]
+    folder = data_dir(
+        chat_messages=[*map(message, range(5), questions), message(5, questions[0], sent="2024-03-20")],
+        allowed_users=[("staff",)],
+        daily_runs=[run(0, "2024-02-01"), run(1, "2024-03-01"), run(2, "2024-03-01", started="2024-03-20")],
+        competitor_listings=[
+            listing(0, "q", "sock"),
+            *(listing(1, brand, name) for brand, name in (("alpha", "hat"), ("alpha", "hat"), ("zeta", "bag"))),
+            *(listing(2, brand, "later") for brand in ("alpha", "newcomer")),
+        ],
+    )
+
+    def listed(on: str, brand: str, name: str) -> str:
+        return f"{on} {brand} 인기 상품\n1. {name} / 1,000원 / 리뷰 0개 (0.0점)"
+
+    replies = answer_chat(Shop(spark, folder), warehouse, as_asked=True)
+    assert [text for _, text in tuples(replies, "message_id", "reply")] == [
+        listed("2024-03-01", "alpha", "hat"),
+        "2024-03-01 경쟁사 2곳\nalpha · 1위 hat\nzeta · 1위 bag",
+        f"{listed('2024-03-01', 'alpha', 'hat')}\n\n{listed('2024-03-01', 'zeta', 'bag')}",
+        "이 질문에 답할 데이터가 아직 없습니다.",
+        f"※ 30일 전(2024-02-01) 자료입니다.\n{listed('2024-02-01', 'q', 'sock')}",
+        f"※ 19일 전(2024-03-01) 자료입니다.\n{listed('2024-03-01', 'alpha', 'later')}",
+    ]
+
+
+def test_streamed_answers_follow_the_stored_tables_and_are_given_once(spark, shop, rows, warehouse, tmp_path):
+    run_daily(DailySources.read(spark, shop.data_dir), warehouse)
+    overwrite_product_sales(shop.table("stored_sales"), warehouse)
+    (landing := tmp_path / "landing").mkdir()
+    texts = ["베스트셀러", "브리핑", "배송대기"]
+
+    def deliver(*messages: dict) -> None:
+        pq.write_table(arrow_table("chat_messages", messages), landing / f"{uuid4().hex}.parquet")
+        arriving = stream_files(spark, str(landing), table_schema("chat_messages"))
+        follow_chat_answers(arriving, shop.table("allowed_users"), warehouse).awaitTermination()
+
+    unanswered = message(8, ""), message(9, "hi", "stranger")
+    deliver(*(message(number, text, sent="2020-01-01") for number, text in enumerate(texts)), *unanswered)
+    refresh_sales(rows("oms_orders", oms_order(1, "1", item("tee", 20_000), on="2024-03-01")), warehouse)
+    upsert_briefing_analyses(rows("model_replies", reply(2, "2024-03-05", {"overall_assessment": "새 총평"})), warehouse)
+    refresh_backlog(shop.table("oms_orders"), warehouse)
+    deliver(*map(message, range(6), texts * 2), message(6, "경쟁사", sent="2030-01-01"))
+
+    answers = warehouse["chat_answers"].read()
+    assert tuples(answers, "message_id", "outcome", "shop_revenue", "ad_roas", "assessment", "ranking") == [
+        (0, "direct", None, None, None, [("coat", 9_999), ("tee", 1_200)]),
+        (1, "direct", 12_350, 1.5, "길다" * 600, []),
+        (2, "direct", None, None, None, []),
+        (3, "direct", None, None, None, [("tee", 20_000), ("coat", 9_999)]),
+        (4, "direct", 12_350, 1.5, "새 총평", []),
+        (5, "direct", None, None, None, [("cap", 4)]),
+        (6, "needs_model", None, None, None, []),
+    ]
+    assert tuples(answers.where("message_id = 6"), "reply") == [("2024-01-15 경쟁사 1곳\nrival · 1위 hat",)]

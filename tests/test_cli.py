@@ -126,9 +126,11 @@ def test_chat_commands(cli, tmp_path, warehouse):
     assert cli(f"route-chat --input IN --warehouse STORE --rules {rules}") == {"messages": 1}
     assert warehouse["routed_messages"].read().first().intent == "money"
     assert cli("answer-chat --input IN --warehouse STORE") == {"replies": 1}
-    backlog, ranking, blank = cli("ask --input IN --questions '배송 대기' 베스트셀러 ' '")["answers"]
+    assert cli("refresh-backlog --input IN --warehouse STORE") == {"families": 2}
+    cli("refresh-sales --input IN --warehouse STORE")
+    backlog, ranking, blank = cli("ask --warehouse STORE --questions '배송 대기' 베스트셀러 ' '")["answers"]
     assert (backlog["intent"], ranking["intent"]) == ("delivery", "products")
-    assert "1. tee 2개" in backlog["reply"] and "적어 주세요" in blank["reply"]
+    assert "1. tee 2개" in backlog["reply"] and "2. cap (1개" in ranking["reply"] and "적어 주세요" in blank["reply"]
 
 
 def test_following_a_folder(cli, tmp_path, warehouse):
