@@ -57,8 +57,13 @@ def with_label(docs: DataFrame, labels: DataFrame, column: str, broadcast_up_to:
 
 
 def seeded_sample(rows: DataFrame, keys: list[str], size: int, seed: int) -> DataFrame:
-    """At most ``size`` rows, the same ones however the input is partitioned. Each task passes on only its own best."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), *keys), *keys).limit(size)
+    """At most ``size`` rows, the same ones however the input is partitioned.
+
+    The rows are counted first, so that only about twice as many leave their tasks, however many tasks there are.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(2**53)) / 2**53
+    likely = rows.where(draw < (2 * size + 100) / max(rows.count(), 1))
+    return likely.orderBy(draw, *keys).limit(size)
 
 
 def per_text(compute: Callable[..., Mapping], fields: str, text: Column | str, *others: Column) -> Column:
