@@ -5,7 +5,8 @@ subtracted. Both discount every count by one and give the freed mass to their un
 
     p(word | previous) = max(count(previous, word) - 1, 0) / count(previous) + backoff(previous) * p(word)
 
-A pair seen once therefore needs no entry, and a document gains nothing from pairs that only it has.
+A pair seen once therefore needs no entry. A model flatters the texts that it has counted, so the corpus is counted
+in two halves, by a hash of the text, and every text is scored by the models of the half that it is not in.
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ MODELS = ("target", "background")
 # Word numbers with a meaning of their own: a text's start or end, a word outside the vocabulary, and any word at all.
 BOUNDARY, UNKNOWN, ANY = 0, 1, 2
 RESERVED = 3
+UNIFORM_SHARE = 0.05
 # Losses are added up as whole numbers of this many per nat, so the order of adding cannot change a score.
 UNITS = 2**20
 # A task adds up the words or pairs of this many bytes of text before it hands them to Spark.
@@ -33,20 +35,31 @@ COUNTING_BYTES = 2**23
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the known words, most frequent first. A pair of words is numbered ``previous * size + word``."""
+    """The hashes of the known words, most frequent first, and the number of ``halves`` that are counted apart.
+
+    Within half ``h``, word ``w`` has the number ``h * size + w``, and a pair that of ``previous * size + w``.
+    """
 
     words: pd.Index
+    halves: int
 
     @property
     def size(self) -> int:
         return len(self.words) + RESERVED
 
-    def pairs(self, texts: pa.Array) -> Ragged:
+    def pairs(self, texts: pa.Array, other_half: bool) -> Ragged:
         """One pair per token of each text: its lower-case words and then its end."""
         words = folded_words(texts)
         places = self.words.get_indexer(words.values.view(np.int64))
         numbers = np.insert(np.where(places < 0, UNKNOWN, places + RESERVED), words.bounds, BOUNDARY)
-        return Ragged.of_sizes(numbers[:-1] * self.size + numbers[1:], words.sizes + 1)
+        odd_words = np.diff(np.searchsorted(np.flatnonzero(words.values & np.uint64(1)), words.bounds))
+        offsets = np.repeat((odd_words + other_half) % self.halves * self.size, words.sizes + 1)
+        return Ragged.of_sizes((offsets + numbers[:-1]) * self.size + numbers[1:], words.sizes + 1)
+
+    def split(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of each pair's two words."""
+        previous, word = np.divmod(pairs, self.size)
+        return previous, previous // self.size * self.size + word
 
 
 @dataclass(frozen=True)
@@ -66,28 +79,33 @@ class ContrastModel:
 
 
 def fit_contrast(
-    docs: DataFrame, in_target: Column, in_background: Column | None = None, min_share: float = 1e-6
+    docs: DataFrame,
+    in_target: Column,
+    in_background: Column | None = None,
+    min_share: float = 1e-6,
+    in_halves: bool = True,
 ) -> ContrastModel:
     """Count all word pairs of the documents ``in_target`` and of those ``in_background``, by default all documents.
 
     The vocabulary is the words that occur at least twice in the target and make up ``min_share`` of it; every other
     word counts as one unknown word. Pairs with that share of all pairs are the common ones. Neither can number more
     than ``1 / min_share``, which bounds what leaves the cluster. A null condition is false.
+    Turn ``in_halves`` off when the documents to be scored are not among these.
     """
     in_background = F.lit(True) if in_background is None else in_background
     flags = (flag.eqNullSafe(True).alias(name) for flag, name in zip((in_target, in_background), MODELS))
     corpus = docs.select(whole_text().alias("text"), *flags)
-    vocabulary = _vocabulary(corpus.where("target").select("text"), min_share)
+    vocabulary = Vocabulary(_frequent_words(corpus.where("target").select("text"), min_share), 1 + in_halves)
     counts = materialize(_pair_counts(corpus, vocabulary))
-    totals, discounted = _context_totals(counts, vocabulary.size)
+    totals, discounted = _context_totals(counts, vocabulary)
 
     # Every text ends as often as it starts, so a word is a context exactly as often as it is predicted.
-    word_chance = (totals + 1) / (totals.sum(axis=0) + vocabulary.size - 1)
+    word_chance = np.vstack([_unigram_chances(half) for half in np.split(totals, vocabulary.halves)])
     backoff = np.where(totals > 0, 1 - discounted / np.maximum(totals, 1), 1)
 
     @F.arrow_udf("target int, background int")
     def gains(pair: pa.Array, *seen: pa.Array) -> pa.Array:
-        previous, word = np.divmod(pair.to_numpy(), vocabulary.size)
+        previous, word = vocabulary.split(pair.to_numpy())
         direct = np.maximum(np.column_stack(seen) - 1, 0) / np.maximum(totals[previous], 1)
         gain = _in_units(np.log1p(direct / (backoff[previous] * word_chance[word])))
         return pa.StructArray.from_arrays(list(gain.T), MODELS)
@@ -108,14 +126,13 @@ def score_contrast(docs: DataFrame, model: ContrastModel) -> DataFrame:
     The lower ``target_loss - background_loss``, the more a document is like the target. Its end is a token too, so
     null and empty texts have one token and a finite score, and long ones are read whole. Rows equal in id (even a
     null one) and text are one document, and equal texts tie exactly. A model that has seen no text is uniform.
-    No documents, no rows. The target's own documents score a little lower than their like outside of it, so choose a
-    cut-off among the others.
+    No documents, no rows.
     """
     vocabulary, word_loss, backoff_loss, common = model.vocabulary, model.word_loss, model.backoff_loss, model.common
 
     def local_losses(texts: pa.Array) -> dict[str, np.ndarray]:
-        pairs = vocabulary.pairs(texts)
-        previous, word = np.divmod(pairs.values, vocabulary.size)
+        pairs = vocabulary.pairs(texts, other_half=True)
+        previous, word = vocabulary.split(pairs.values)
         losses = backoff_loss.take(previous, axis=0) + word_loss.take(word, axis=0)
         if len(common):
             places = common.index.get_indexer(pairs.values)
@@ -125,7 +142,7 @@ def score_contrast(docs: DataFrame, model: ContrastModel) -> DataFrame:
         return {"n_tokens": pairs.sizes, **dict(zip(MODELS, sums.T))}
 
     def rare_pairs(texts: pa.Array) -> dict[str, pa.Array]:
-        pairs = vocabulary.pairs(texts)
+        pairs = vocabulary.pairs(texts, other_half=True)
         rare = np.flatnonzero(common.index.get_indexer(pairs.values) < 0)
         return {"pairs": Ragged(pairs.values[rare], np.searchsorted(rare, pairs.bounds)).to_arrow()}
 
@@ -143,7 +160,7 @@ def score_contrast(docs: DataFrame, model: ContrastModel) -> DataFrame:
     return scores.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
 
 
-def _vocabulary(texts: DataFrame, min_share: float) -> Vocabulary:
+def _frequent_words(texts: DataFrame, min_share: float) -> pd.Index:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in _counting_runs(batches):
             words = np.concatenate([folded_words(block).values for (block,) in in_blocks(*columns)])
@@ -153,7 +170,7 @@ def _vocabulary(texts: DataFrame, min_share: float) -> Vocabulary:
     counts = materialize(counts)
     frequent = counts.where(F.col("seen") >= F.greatest(counts.agg(F.sum("seen")).scalar() * min_share, F.lit(2)))
     ranked = frequent.toArrow().sort_by([("seen", "descending"), ("word", "ascending")])
-    return Vocabulary(pd.Index(ranked["word"].to_numpy()))
+    return pd.Index(ranked["word"].to_numpy())
 
 
 def _pair_counts(corpus: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -164,7 +181,7 @@ def _pair_counts(corpus: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             # The two lowest bits of a mark say which models the pair counts for.
             marks = []
             for texts, target, background in in_blocks(*columns):
-                pairs = vocabulary.pairs(texts)
+                pairs = vocabulary.pairs(texts, other_half=False)
                 marks.append(pairs.values * 4 + np.repeat(np.asarray(target) + 2 * np.asarray(background), pairs.sizes))
             marks, seen = np.unique(np.concatenate(marks), return_counts=True)
             pairs, counts = marks >> 2, [seen * (marks & 1), seen * (marks >> 1 & 1)]
@@ -178,17 +195,24 @@ def _pair_counts(corpus: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return counts.where((F.greatest(*MODELS) > 1) | (F.col("pair") % vocabulary.size == ANY))
 
 
-def _context_totals(counts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _context_totals(counts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """By word and model: how often it is followed by any word, and the sum of those pairs' discounted counts."""
-    discount = (F.col("pair") % size != ANY).cast("int")
+    discount = (F.col("pair") % vocabulary.size != ANY).cast("int")
     sums = (F.sum(F.greatest(F.col(name) - discount, F.lit(0))) for name in MODELS)
-    rows = counts.groupBy(discount, F.expr(f"pair div {size}")).agg(*sums).toArrow()
+    rows = counts.groupBy(discount, F.expr(f"pair div {vocabulary.size}")).agg(*sums).toArrow()
     kind, word, *values = (column.to_numpy() for column in rows.columns)
-    totals = np.zeros((2, size, len(MODELS)), np.int64)
+    totals = np.zeros((2, vocabulary.halves * vocabulary.size, len(MODELS)), np.int64)
     totals[kind, word] = np.column_stack(values)
     return totals[0], totals[1]
 
 
+def _unigram_chances(counts: np.ndarray) -> np.ndarray:
+    """The same share is spread evenly in both models. Adding to the counts would smooth the smaller one more."""
+    tokens = counts.sum(axis=0)
+    spread = np.where(tokens > 0, UNIFORM_SHARE, 1)
+    return (1 - spread) * counts / np.maximum(tokens, 1) + spread / (len(counts) - 1)
+
+
 def _counting_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, ...]]:
     for batch in batches:
         yield from in_blocks(*batch.columns, block_bytes=COUNTING_BYTES)

@@ -4,12 +4,14 @@ from collections import Counter
 from itertools import pairwise
 from math import log
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from storetally.llm.corpus import with_label
+from storetally.llm.corpus import read_corpus_table, with_label
 from storetally.llm.lm_scoring import fit_contrast, score_contrast
 from storetally.llm.queries import document_cross_entropies
+from storetally.llm.text_blocks import folded_words
 from tests.llm.texts import DOCS, LABELS, ODD_ROWS, prose, with_clashes
 from tests.support import tuples
 
@@ -27,7 +29,7 @@ def plain_model(texts: list[list[str]], vocabulary: set[str]):
     tokens = totals.total()
 
     def chance(previous: str, word: str) -> float:
-        alone = (totals[word] + 1) / (tokens + len(vocabulary) + 2)
+        alone = 0.95 * totals[word] / tokens + 0.05 / (len(vocabulary) + 2)
         seen = max(pairs[previous, word] - 1, 0)
         return (seen + followers[previous] * alone) / totals[previous] if totals[previous] else alone
 
@@ -35,23 +37,30 @@ def plain_model(texts: list[list[str]], vocabulary: set[str]):
     return lambda words: sum(-log(chance(*pair)) for pair in pairs_of(words)) / (len(words) + 1)
 
 
-@pytest.mark.parametrize("min_share", [1e-6, 1e-3], ids=["all pairs common", "most pairs joined"])
-def test_losses_equal_those_of_plain_models(rows, as_if_large, min_share):
+@pytest.mark.parametrize("min_share, in_halves", [(1e-6, False), (1e-3, True)], ids=["common pairs", "joined pairs"])
+def test_losses_equal_those_of_plain_models(rows, as_if_large, min_share, in_halves):
     records = [(n, prose(n, 150, lang), lang) for n, lang in enumerate(["ka", "or", "да"] * 30)] + ODD_ROWS
     records.append((9100, prose("unseen", 150, "ka"), None))
     docs = with_clashes(rows(DOCS, *records))
-    scores = score_contrast(docs, fit_contrast(docs, F.col("lang") == "ka", min_share=min_share)).collect()
+    scores = score_contrast(docs, fit_contrast(docs, F.col("lang") == "ka", None, min_share, in_halves)).collect()
 
     words = [(text or "").lower().split() for _, text, *_ in records]
     target = [listed for listed, record in zip(words, records) if record[2] == "ka"]
     counts = Counter(word for listed in target for word in listed)
     vocabulary = {word for word, count in counts.items() if count >= max(2, min_share * counts.total())}
-    models = plain_model(target, vocabulary), plain_model(words, vocabulary)
+
+    def half_of(listed: list[str]) -> int:
+        return int(folded_words(pa.array([" ".join(listed)])).values.sum() % 2)
+
+    def seen_from(half: int, texts: list[list[str]]) -> list[list[str]]:
+        return [listed for listed in texts if not in_halves or half_of(listed) != half]
+
+    models = [[plain_model(seen_from(half, texts), vocabulary) for texts in (target, words)] for half in (0, 1)]
 
     by_id = {row.doc_id: row for row in scores}
     assert len(scores) == len(records) - 1
     for (doc_id, *_), listed in zip(records, words):
-        own, other = (model(listed) for model in models)
+        own, other = (model(listed) for model in models[half_of(listed)])
         assert by_id[doc_id][1:] == pytest.approx((len(listed) + 1, own, other, own - other), abs=1e-5)
     assert by_id[9100].difference < min(by_id[n].difference for n in range(90) if n % 3)
 
@@ -65,10 +74,13 @@ def test_an_empty_corpus_gives_uniform_models(rows):
 def test_labels_are_the_same_within_and_beyond_the_broadcast_limit(rows, as_if_large):
     docs, labels = rows(DOCS, (1, "a"), (2, "b"), (None, "c")), rows(LABELS, (1, 1), (1, 1), (2, 0), (None, 1))
     for limit in (0, 10):
-        assert tuples(with_label(docs, labels, "quality", limit)) == [(None, "c", None), (1, "a", True), (2, "b", False)]
+        labelled = tuples(with_label(docs, labels, "quality", limit))
+        assert labelled == [(None, "c", None), (1, "a", True), (2, "b", False)]
 
 
-def test_every_sample_document_gets_a_finite_score(spark, sample_dir):
-    scores = document_cross_entropies(spark, sample_dir).toPandas()
-    assert scores.doc_id.nunique() == len(scores) == spark.read.parquet(f"{sample_dir}/documents.parquet").count()
-    assert scores.target_loss.between(0, 20).all() and scores.background_loss.between(0, 20).all()
+def test_the_sample_is_ranked_by_quality_and_not_by_having_a_label(spark, sample_dir):
+    labels = read_corpus_table(spark, sample_dir, "labels")
+    scores = document_cross_entropies(spark, sample_dir).join(labels, "doc_id", "left").toPandas()
+    assert scores.doc_id.nunique() == len(scores) == read_corpus_table(spark, sample_dir, "documents").count()
+    unlabelled, bad, good = scores.groupby(scores.quality.fillna(-1)).difference.median()
+    assert abs(unlabelled - good) < (bad - good) / 4
