@@ -12,6 +12,8 @@ EMPHASIS = 8
 # An element is the way to the article if it outweighs all its siblings together this many times.
 DOMINANCE = 2
 LINK_LIST_SHARE = 0.7
+# Up to this much text beside a headline is a byline or a motto rather than an article.
+BYLINE_CHARS = 120
 
 
 class Area(NamedTuple):
@@ -95,5 +97,5 @@ def _matched(node: Node, area: Area) -> list[tuple[Node, Area]]:
 
 def _is_clutter(node: Node, area: Area) -> bool:
     """A form or an ill-named box around the article itself is only its frame."""
-    frames = node.tag not in CLUTTER_TAGS and ("main" in area.tags or {"h1", "article"} <= area.tags)
-    return node.clutter and not (frames or (node.tag == "form" and {"h1", "p"} <= area.tags))
+    headed_text = "h1" in area.tags and ("article" in area.tags or area.weight > BYLINE_CHARS)
+    return node.clutter and (node.tag in CLUTTER_TAGS or not (headed_text or "main" in area.tags))

@@ -6,7 +6,8 @@ WITH texts AS (
         [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, unnest([{'place': i, 'passage': words[i:i + 4]} FOR i IN range(1, len(words) - 3)]) AS found FROM texts
+    SELECT doc_id, unnest([{'place': i, 'passage': words[i:i + 4]} FOR i IN range(1, len(words) - 3)]) AS found
+    FROM texts
 ), repeated AS (
     SELECT doc_id, count(DISTINCT place) AS words
     FROM (
@@ -33,7 +34,8 @@ WITH texts AS (
     SELECT DISTINCT item_id, size, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS passage
     FROM items WHERE size > 0
 ), passages AS (
-    SELECT doc_id, unnest([{{'place': i, 'passage': words[i:i + size - 1]}} FOR i IN range(1, len(words) - size + 2)]) AS found
+    SELECT doc_id,
+        unnest([{{'place': i, 'passage': words[i:i + size - 1]}} FOR i IN range(1, len(words) - size + 2)]) AS found
     FROM texts, (SELECT DISTINCT size FROM windows)
 ), hits AS (
     SELECT doc_id, count(DISTINCT place) AS words, count(DISTINCT item_id) AS items,

@@ -68,7 +68,8 @@ def fit_secret_model(
     tables = [materialize(table.select(*cleaned).dropna().distinct()) for table in findings]
     held_out = F.pmod(F.xxhash64(F.lit(seed), "value"), F.lit(CALIBRATION_FOLDS)) == 0
 
-    sample = [row for table in tables for row in seeded_sample(table.where(~held_out), columns, max_rows, seed).collect()]
+    samples = (seeded_sample(table.where(~held_out), columns, max_rows, seed) for table in tables)
+    sample = [row for rows in samples for row in rows.collect()]
     labels = np.array([row.is_secret for row in sample])
     if labels.all() or not labels.any():
         raise ValueError("training needs findings that are secrets and findings that are not")
@@ -105,13 +106,18 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, marker: str = MARKER) -> DataFrame:
-    """Every row, with each run of overlapping spans of :func:`scan_secrets` replaced by the marker. Null stays null."""
+    """Every row, with each run of overlapping spans of :func:`scan_secrets` replaced by the marker.
+
+    If there is an ``n_chars`` column, it follows the new text. Rows without secrets, null texts too, are unchanged.
+    """
 
     def redact(texts: pa.Array) -> dict[str, list]:
-        found = model.find(texts)
-        return {"text": [_redacted(text.as_py(), spans, marker) if spans else None for text, spans in zip(texts, found)]}
+        found = zip(texts, model.find(texts))
+        return {"text": [_redacted(text.as_py(), spans, marker) if spans else None for text, spans in found]}
 
-    return docs.withColumn("text", F.coalesce(per_text(redact, "text string", "text")["text"], "text"))
+    changed = per_text(redact, "text string", "text")["text"]
+    updates = {"text": changed, "n_chars": F.length(changed)}
+    return docs.withColumns({name: F.coalesce(updates[name], name) for name in updates if name in docs.columns})
 
 
 def _redacted(text: str, spans: list[tuple[str, int, int, float]], marker: str) -> str:

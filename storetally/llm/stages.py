@@ -1,7 +1,6 @@
 """The operators as pipeline stages: functions of a session, documents and the folder with the side tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storetally.llm.corpus import read_corpus_table
 from storetally.llm.decontamination import drop_contaminated
@@ -28,9 +27,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets redacted and ``n_chars``, if there is one, counted anew. Null stays null."""
-    redacted = redact_secrets(docs, bootstrap_secret_model(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
+    """Keep every row, with the secrets anywhere in its text redacted. Null, empty and clean texts are unchanged."""
+    return redact_secrets(docs, bootstrap_secret_model(docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from tests.support import assert_same_rows, tuples
 RECORDS = "conv_id: bigint, record: string"
 CONVERSATIONS = "conv_id: bigint, turn: bigint, role: string, text: string"
 
-HOSTILE = st.lists(st.sampled_from(["\\", "0", "2", "<turn>", "<says>", "</turn>", "</tu", "rn>", "\n", "🔥"])).map("".join)
+PIECES = ["\\", "0", "2", "<turn>", "<says>", "</turn>", "</tu", "rn>", "\n", "🔥"]
+HOSTILE = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
 @settings(deadline=None)
@@ -40,10 +41,11 @@ def test_markers_that_could_be_confused_are_refused(closing):
 
 def test_layouts_give_the_same_turns(rows):
     asked, answered = {"role": "user", "content": "Sum up\n\nthis"}, {"role": "assistant", "content": [{"text": "4"}]}
+    speakers = [{"from": "human", "value": asked["content"]}, {"from": "gpt", "value": 4}]
     records = [
         {"messages": [{"role": "system", "content": "Be brief"}, asked, answered]},
         {"system": "Be brief", "messages": [asked, answered], "id": 3},
-        {"system": "Be brief", "conversations": [{"from": "human", "value": asked["content"]}, {"from": "gpt", "value": 4}]},
+        {"system": "Be brief", "conversations": speakers},
         {"system": "Be brief", "instruction": "Sum up", "input": "this", "output": "4"},
         {"output": "4", "input": "", "instruction": asked["content"], "system": "Be brief"},
         {"system": "Be brief", "prompt": asked["content"], "completion": "4"},
@@ -86,7 +88,8 @@ def test_the_sample_with_odd_rows_equals_its_sql(spark, rows, sample_dir):
     ]
     conversations = read_corpus_table(spark, sample_dir, "conversations").union(rows(CONVERSATIONS, *odd))
     database = duckdb.connect().register("conversations", conversations.toArrow())
-    assert_same_rows(conversation_digests(with_clashes(conversations)), database.sql(CONVERSATION_DIGESTS).to_arrow_table())
+    expected = database.sql(CONVERSATION_DIGESTS).to_arrow_table()
+    assert_same_rows(conversation_digests(with_clashes(conversations)), expected)
 
 
 def test_an_empty_table(rows):

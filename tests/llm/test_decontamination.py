@@ -53,7 +53,12 @@ def test_winnowing_misses_nothing_even_where_hashes_tie(rows, as_if_large, windo
 
 def test_odd_rows_without_any_python(rows, monkeypatch):
     plans = []
-    monkeypatch.setattr(decontamination, "materialize", lambda rows: plans.append(physical_plan(rows)) or materialize(rows))
+
+    def recorded(step):
+        plans.append(physical_plan(step))
+        return materialize(step)
+
+    monkeypatch.setattr(decontamination, "materialize", recorded)
     items = rows(BENCHMARK, (1, " ".join(LONG_TEXT.split()[-5000:])), (2, prose("twice")), (3, prose("no id")))
     found = find_contamination(with_clashes(rows(DOCS, *ODD_ROWS)), with_clashes(items))
     assert tuples(found, "doc_id", "n_words", "n_hit", "item_ids") == [
@@ -67,7 +72,8 @@ def test_odd_rows_without_any_python(rows, monkeypatch):
 
 
 def test_empty_tables(rows):
-    assert tuples(find_contamination(rows(DOCS, (1, "a b")), rows(BENCHMARK)), "n_words", "contaminated") == [(2, False)]
+    found = find_contamination(rows(DOCS, (1, "a b")), rows(BENCHMARK))
+    assert tuples(found, "n_words", "contaminated") == [(2, False)]
     assert find_contamination(rows(DOCS), rows(BENCHMARK, (1, "a b"))).isEmpty()
 
 

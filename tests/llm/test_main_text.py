@@ -1,6 +1,7 @@
 """Wrappers and main text extraction. All sites and pages are made up."""
 
 import re
+from collections import Counter
 from functools import reduce
 from random import Random
 
@@ -9,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from storetally.llm.article_slots import article_text, weigh
+from storetally.llm.corpus import read_corpus_table
 from storetally.llm.html_blocks import Text, parse_page
 from storetally.llm.main_text import extract_main_text, infer_wrappers
 from storetally.llm.queries import page_main_texts
@@ -23,13 +25,13 @@ SITES = {
     "semantic": """<header><h1>The Site</h1></header><nav>{menu}</nav><div role="alert">We use cookies</div>
         <main><article><h1>{title}</h1>{first}<div class="adSlot">{other}</div>{rest}<footer>{other}</footer></article>
         <section id="comments">{comments}</section></main><aside><p>{other}</aside><form><label>Mail</label></form>""",
-    "named": """<form><div class="page has-sidebar"><div id="topNav">{menu}</div><div class="post-title"><h1>{title}</h1>
-        </div><div class="entry">{first}{rest}</div><div class="sidebar"><p>{other}</p></div></div></form>""",
+    "named": """<form><div class="page sidebar-left"><div id="topNav">{menu}</div><div class="post-title">
+        <h1>{title}</h1></div><div class="entry has-ads">{first}{rest}</div><div class="sidebar"><p>{other}</div>""",
     "obscure": """<div class="x">{menu}</div><div class="y">{other}</div><div class="z"><h1>{title}</h1>{first}
         <div class="q">Sign up for our letter</div>{rest}<p>Tell your friends!</p>{menu}</div>
         <div class="w"><h3>Readers say</h3>{comments}</div><div class="v">All rights reserved</div>""",
     "nested comments": """<article><h1>{title}</h1>{first}{rest}<div class="w"><h3>Readers say</h3>{comments}</div>""",
-    "unnamed": """<div><p>{other}</p></div><div><h1>{title}</h1></div><div>{first}{rest}</div><div><p>{other}</p></div>""",
+    "unnamed": """<div><p>{other}</div><div><h1>{title}</h1></div><div>{first}{rest}</div><div><p>{other}</div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{other}</table>""",
 }
 
@@ -41,10 +43,8 @@ def made_page(layout: str, number: int) -> tuple[str, str]:
     def words(count: int) -> str:
         return " ".join(prose(chance.random(), count).split())
 
-    blocks = [("<p>{}", words(60))] + [
-        (shape, words(40 if shape.startswith("<p") else 6))
-        for shape in chance.choices(["<p>{}</p>", "<p><b>{}</p>", "<h2>{}</h2>", "<ul><li>{}</ul>"], k=chance.randrange(8))
-    ]
+    shapes = chance.choices(["<p>{}</p>", "<p><b>{}</p>", "<h2>{}</h2>", "<ul><li>{}</ul>"], k=chance.randrange(8))
+    blocks = [("<p>{}", words(60)), *((shape, words(40 if shape.startswith("<p") else 6)) for shape in shapes)]
     comments = (f'<div class="c"><div class="u">{words(2)}</div><p>{words(50)}</p></div>' for _ in range(number % 5))
     title, (first, *rest) = words(5), (shape.format(text) for shape, text in blocks)
     parts = {"menu": MENU, "title": title, "first": first, "rest": "".join(rest), "comments": "".join(comments)}
@@ -66,7 +66,8 @@ def test_mismatches_become_optional_and_repeated_groups():
     assert str(decode(encode(wrapper))) == str(wrapper)
 
 
-SOUP = st.lists(st.sampled_from(["<div>", "</div>", "<p>", "<h2>x</h2>", "<ul>", "<li>", "</ul>", "x", "<pre></pre>"]), max_size=9)
+PIECES = ["<div>", "</div>", "<p>", "<h2>x</h2>", "<ul>", "<li>", "</ul>", "x", "<pre></pre>"]
+SOUP = st.lists(st.sampled_from(PIECES), max_size=9)
 
 
 @settings(deadline=None, max_examples=300)
@@ -111,7 +112,7 @@ def test_every_layout_and_odd_rows(rows, as_if_large):
     cases = [(number, *case) for number, case in enumerate(cases)]
     cases += [cases[0], (None, *cases[1][1:])]
     found = extract_main_text(with_clashes(rows(PAGES, *cases)).repartition(5))
-    assert sorted(tuples(found), key=repr) == sorted(((page_id, url, text) for page_id, url, _, text in cases), key=repr)
+    assert Counter(tuples(found)) == Counter((page_id, url, text) for page_id, url, _, text in cases)
 
 
 def test_a_pruned_wrapper_loses_no_text(rows):
@@ -128,7 +129,7 @@ def test_an_empty_table(rows):
 
 
 def test_sample_pages_give_a_headline_and_a_whole_document(spark, sample_dir):
-    documents = {" ".join(text.split()) for (text,) in tuples(spark.read.parquet(f"{sample_dir}/documents.parquet"), "text")}
+    documents = {" ".join(row.text.split()) for row in read_corpus_table(spark, sample_dir, "documents").collect()}
     found = tuples(page_main_texts(spark, sample_dir), "text", "n_chars")
-    assert len(found) == spark.read.parquet(f"{sample_dir}/pages.parquet").count()
+    assert len(found) == read_corpus_table(spark, sample_dir, "pages").count()
     assert all(" ".join(text.partition("\n")[2].split()) in documents and size == len(text) for text, size in found)

@@ -49,7 +49,8 @@ def test_shared_documents_serve_the_source_that_needs_them_and_reruns_agree(rows
     docs = rows(fields, *((n, "w " * (1 + n % 37), groups[n % 10]) for n in range(3000)))
     weights = {"web": 1, "code": 1}
     mix = plan_mix(docs, weights, "tags")
-    chosen = tuples(mix.documents, "doc_id", "size", "sources", "copies")
+    shown = "doc_id", "size", "sources", "copies"
+    chosen = tuples(mix.documents, *shown)
 
     taken = Counter()
     for _, size, sources, copies in chosen:
@@ -58,8 +59,8 @@ def test_shared_documents_serve_the_source_that_needs_them_and_reruns_agree(rows
     targets = dict(tuples(mix.quotas, "source", "target"))
     assert targets.pop("unwanted") == 0 and taken == pytest.approx(targets, rel=0.002)
 
-    assert tuples(plan_mix(docs.repartition(5), weights, "tags").documents, "doc_id", "size", "sources", "copies") == chosen
-    assert tuples(plan_mix(docs, weights, "tags", seed=1).documents, "doc_id", "size", "sources", "copies") != chosen
+    assert tuples(plan_mix(docs.repartition(5), weights, "tags").documents, *shown) == chosen
+    assert tuples(plan_mix(docs, weights, "tags", seed=1).documents, *shown) != chosen
     with pytest.raises(ValueError):
         plan_mix(docs, weights, "tags", max_patterns=3)
 

@@ -44,7 +44,8 @@ def edited(text: str, edits: int, chance: Random) -> str:
 
 def test_signatures_estimate_the_exact_weighted_similarity():
     base = prose(1, 60)
-    texts = [base, edited(base, 2, Random(0)), base + " a b c d e" * 9, "a b c d e " * 4 + base, "a b", "A\tb", prose(2)]
+    texts = [base, edited(base, 2, Random(0)), base + " a b c d e" * 9, "a b c d e " * 4 + base]
+    texts += ["a b", "A\tb", prose(2)]
     shingles, weights = weighted_shingles(pa.array(texts), 5)
     sides = list(zip(shingles.lists(), Ragged(weights, shingles.bounds).lists()))
     signed = signatures(shingles, weights, 4096)

@@ -45,11 +45,11 @@ def counted_plainly(text: str) -> dict[str, int]:
     }
 
 
-PIECES = st.sampled_from(["a ", "a ", "a b ", "A", "\n", "\r", "\x0b", "\0", "\x1c", "\xa0", "é#", "🔥", "a a a a a a\n"])
+PIECES = ["a ", "a ", "a b ", "A", "\n", "\r", "\x0b", "\0", "\x1c", "\xa0", "é#", "🔥", "a a a a a a\n"]
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(PIECES, max_size=25).map("".join), min_size=1, max_size=5))
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=5))
 def test_statistics_equal_a_plain_count(texts):
     found = count_statistics(pa.array(texts))
     for row, expected in enumerate(map(counted_plainly, texts)):
@@ -79,8 +79,8 @@ def test_thresholds_respect_their_limit_and_probabilities_are_recovered():
 
 
 def test_rules_reject_unseen_junk_and_take_odd_rows(rows):
-    filler = prose("filler", 40)
-    limits = [(1001, prose(1, 9)), (1002, f"v w x y z {filler} v w x y z"), (1003, f"v w x y z {prose('', 39)} v w x y z")]
+    too_short, repeating = prose(1, 9), "v w x y z {} v w x y z".format
+    limits = [(1001, too_short), (1002, repeating(prose("filler", 40))), (1003, repeating(prose("", 39)))]
     docs = with_clashes(rows(DOCS, *CORPUS, *limits, *ODD_ROWS))
     judged = judge_documents(docs, rows(LABELS, *KNOWN)).collect()
     by_id = {row.doc_id: row for row in judged}

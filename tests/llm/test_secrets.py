@@ -29,7 +29,8 @@ def matched_plainly(text: str) -> list[tuple]:
     return sorted(spans, key=lambda span: span[1])
 
 
-PIECES = ["token", "API_Key", "to\N{KELVIN SIGN}en", "secret=", ": ", '"', " ", "\t", "AKIA", "ABCDEFGH", "abcdefabcdef", "0", "🔥"]
+PIECES = ["token", "API_Key", "to\N{KELVIN SIGN}en", "secret=", ": ", '"', " ", "\t"]
+PIECES += ["AKIA", "ABCDEFGH", "abcdefabcdef", "0", "🔥"]
 
 
 @settings(deadline=None, max_examples=500)
@@ -110,7 +111,8 @@ def test_findings_need_both_labels(rows):
 
 
 def test_the_sample_gives_the_rules_spans_and_next_to_nothing_else(spark, sample_dir):
-    found = document_secrets(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "documents"), "doc_id").collect()
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    found = document_secrets(spark, sample_dir).join(docs, "doc_id").collect()
     for row in found:
         spans = matched_plainly(row.text)
         listed = [":".join(map(str, span)) for span in spans]
