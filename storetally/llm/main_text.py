@@ -62,9 +62,10 @@ def infer_wrappers(pages: DataFrame, max_nodes: int = 2000) -> DataFrame:
 
     wrappers = pages.select(url_host("url"), whole_text("html")).toDF("host", "html").dropna()
     wrappers = wrappers.mapInArrow(align_pages, WRAPPERS)
-    for lane in (F.pmod(F.xxhash64("wrapper"), F.lit(LANES)), F.lit(0)):
-        dealt = wrappers.repartition("host", lane).sortWithinPartitions("host", "wrapper")
-        wrappers = dealt.mapInArrow(align_wrappers, WRAPPERS)
+    # The lane follows from the task, so a task that is run again sends the same pages' wrappers the same way.
+    for lane in (F.spark_partition_id() % LANES, F.lit(0)):
+        dealt = wrappers.withColumn("lane", lane).repartition("host", "lane").drop("lane")
+        wrappers = dealt.sortWithinPartitions("host", "wrapper").mapInArrow(align_wrappers, WRAPPERS)
     return materialize(wrappers)
 
 
