@@ -88,10 +88,12 @@ def landed_orders(responses: DataFrame, name: str) -> DataFrame:
 
     Each order-management crawl becomes an extract. An incomplete one would wipe out the lines that it missed.
     """
-    orders = pages.numbered_records(of_complete_crawls(*audited_pages(responses, ORDER_FEEDS[name]), "page_id"))
-    if name == "oms_orders":
-        orders = orders.where(F.isnotnull("order_no")).withColumnRenamed("crawl_id", "extract_id")
-    return orders.select(*schemas.table_schema(name).names)
+    decoded, crawls = audited_pages(responses, ORDER_FEEDS[name])
+    orders = of_complete_crawls(pages.numbered_records(decoded), crawls, "seq")
+    columns = schemas.table_schema(name).names
+    if name == "shop_orders":
+        return orders.select(*columns)
+    return orders.where(F.isnotnull("order_no")).withColumnRenamed("crawl_id", "extract_id").select(*columns, "row_id")
 
 
 def stage_orders(responses: DataFrame, data_dir: str) -> dict[str, int]:

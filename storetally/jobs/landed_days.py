@@ -45,13 +45,14 @@ def run_landed_days(
 
     insights = with_completeness(feeds.scan_ad_insights(ad_pages), ad_crawls, "page_no").where("complete")
     insights = materialize(of_day(insights.withColumnRenamed("ad_date", "report_date")))
-    orders = pages.numbered_records(of_complete_crawls(shop_pages, shop_crawls, "page_id"))
+    orders = pages.page_records(of_complete_crawls(shop_pages, shop_crawls, "page_id"), "fetched_at")
+    orders = of_day(daily.day_orders(orders.select("fetched_at", "record.*"), tz))
     latest, table = ads.landed_ad_days(insights), warehouse["daily_stats"]
 
-    stats = daily.landed_stats(insights, latest.where("level = 'account'"), of_day(daily.day_orders(orders, tz)))
+    stats = daily.landed_stats(insights, latest.where("level = 'account'"), orders)
     stats = materialize(daily.keep_known_sides(stats, table.read()) if table.exists() else stats)
     table.upsert(stats)
-    campaigns = latest.where("level = 'campaign'").withColumn("seq", pages.record_number("page_no"))
+    campaigns = latest.where("level = 'campaign'").withColumn("seq", pages.place_in_crawl())
     store_campaigns(campaigns, insights.where(F.isnotnull("campaign_name")), warehouse)
 
     result = LandedDays(stats.count(), rejected.read().count())

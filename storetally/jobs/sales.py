@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from storetally.operators import products, sales_lines
@@ -42,7 +42,7 @@ def overwrite_product_sales(lines: DataFrame, warehouse: Warehouse) -> None:
 
 def load_exports(rows: DataFrame, warehouse: Warehouse) -> LoadResult:
     """Replace ``product_sales`` with the cleaned lines of spreadsheet exports. Raises ``NoExports`` without any."""
-    return _load(rows, materialize(sales_lines.file_layouts(rows)), warehouse)
+    return _load(rows, materialize(sales_lines.file_layouts(rows).drop("valid_rows")), warehouse)
 
 
 def load_workbooks(workbooks: DataFrame, warehouse: Warehouse) -> LoadResult:
@@ -62,11 +62,15 @@ def load_workbooks(workbooks: DataFrame, warehouse: Warehouse) -> LoadResult:
 
 
 def _load(rows: DataFrame, files: DataFrame, warehouse: Warehouse) -> LoadResult:
-    exports, merged, valid = files.agg(F.count("*"), F.sum("data_rows"), F.sum("valid_rows")).first()
+    exports, merged = files.agg(F.count("*"), F.sum("data_rows")).first()
     if not exports:
         raise NoExports("there is no readable export to load")
-    overwrite_product_sales(sales_lines.dedup_sales_lines(sales_lines.typed_export_lines(rows, files)), warehouse)
+    # The valid lines are counted on their way to the table, so that cells are parsed only once.
+    seen, is_valid = Observation(), sales_lines.is_valid_line(F.col("order_date"), F.col("product"))
+    lines = sales_lines.typed_export_lines(rows, files).observe(seen, F.count_if(is_valid).alias("valid"))
+    overwrite_product_sales(sales_lines.dedup_sales_lines(lines), warehouse)
     stored = read_product_sales(warehouse).count()
+    valid = seen.get["valid"] if stored else 0
     result = LoadResult(merged, valid, valid - stored, stored)
     log.info("%s", result)
     return result

@@ -136,7 +136,12 @@ def as_product_sales(lines: DataFrame) -> DataFrame:
 
 
 def oms_lines_to_sales(orders: DataFrame) -> DataFrame:
-    """Every item of extracted orders as a row of the stored table. An impossible date becomes null."""
+    """Every item of extracted orders as a row of the stored table. An impossible date becomes null.
+
+    Orders that were staged from responses are identified by their ``row_id``, since each staging counts ``seq`` anew.
+    """
+    if "row_id" in orders.columns:
+        orders = orders.withColumn("seq", F.coalesce("row_id", "seq"))
     dated = orders.withColumns({"order_date": leading_date("order_date"), "status": or_blank("section_status_cd")})
     sections = dated.withColumn("items", F.explode("order_section_list.order_section_item_list"))
     return as_product_sales(sections.withColumn("item", F.explode("items")).select("*", *item_fields(F.col("item"))))

@@ -14,8 +14,6 @@ from storetally.storage.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
-POSITIONS_PER_CHUNK = 2**18
-
 
 def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first rows in an order, with ``rank`` from 1. Each task passes on only its own best."""
@@ -53,21 +51,17 @@ def number_rows(rows: DataFrame, order: Order, name: str = "rank", within: Seque
 
 
 def ordered_lists(
-    rows: DataFrame,
-    key: str,
-    entry: Column,
-    position: str,
-    name: str,
-    sums: Mapping[str, Column] | None = None,
-    positions_per_chunk: int = POSITIONS_PER_CHUNK,
+    rows: DataFrame, key: str, entry: Column, position: str, name: str, sums: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Each key's ``sums``, and all its entries as one list by a unique integer ``position``.
 
     A key's entries are gathered and sorted in ranges of positions, which spread over the cluster. The last step only
     puts those chunks end to end, though the finished list is one row and so has to fit in one task.
     """
-    sums, chunk = sums or {}, F.floor(F.col(position) / positions_per_chunk).alias("_chunk")
-    chunks = rows.groupBy(key, chunk).agg(
+    sums, ranges = sums or {}, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    span = rows.agg(F.struct(F.min(position).alias("low"), F.max(position).alias("high"))).scalar()
+    chunk = F.width_bucket(position, span["low"], span["high"], ranges).alias("_chunk")
+    chunks = rows.select("*", chunk).groupBy(key, "_chunk").agg(
         *(F.sum(value).alias(total) for total, value in sums.items()), collect_in_order(entry, position).alias(name)
     )
     return chunks.groupBy(key).agg(

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from storetally.functions.json_text import parse_object
 from storetally.scaling.dedupe import latest_per_key
 from storetally.scaling.per_row import spread, with_computed
+from storetally.scaling.ranking import number_rows
 from storetally.sources import schemas
 
 GOOD, RATE_LIMITED, ERROR, MALFORMED = "good", "rate_limited", "error", "malformed"
 RATE_LIMIT_CODE = -7
 PAGE_KEY = ["crawl_id", "page_no"]
-RECORDS_PER_PAGE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -115,25 +115,29 @@ def page_records(decoded: DataFrame, *kept: str) -> DataFrame:
 
     ``kept`` names further columns of the response to pass on.
     """
-    usable = decoded.where(F.isnotnull("records")).select(*PAGE_KEY, *dict.fromkeys(["page_id", *kept]), "records")
+    usable = decoded.where(F.col("records").isNotNull()).select(*PAGE_KEY, "page_id", *kept, "records")
     entries = latest_per_key(usable, PAGE_KEY, "page_id").select(*PAGE_KEY, *kept, F.posexplode("records"))
     return entries.select(*PAGE_KEY, *kept, (F.col("pos") + 1).alias("position"), F.col("col").alias("record"))
 
 
-def record_number(page: str) -> Column:
-    """One number that sorts like (``page``, ``position``) and depends on nothing else."""
-    fits = F.col("position") < RECORDS_PER_PAGE
-    number = F.col(page).cast("bigint") * RECORDS_PER_PAGE + F.col("position")
-    return F.when(fits, number).otherwise(F.raise_error(f"a response must hold under {RECORDS_PER_PAGE:,} records"))
+def place_in_crawl() -> Column:
+    """One number for a record's ``page_no`` and ``position``. It is the same whichever responses are landed with it."""
+    return F.col("page_no").cast("bigint") * 2**31 + F.col("position")
 
 
 def numbered_records(decoded: DataFrame) -> DataFrame:
-    """The fields of the :func:`page_records`, with their ``crawl_id``, ``fetched_at`` and a ``seq`` in arrival order.
+    """The fields of the :func:`page_records`, with ``crawl_id``, ``row_id``, ``fetched_at`` and ``seq``.
 
-    A record's number comes from its own response, so it is the same whichever responses are landed with it.
+    ``row_id`` is the :func:`place_in_crawl`, and ``seq`` counts the records of these responses in arrival order.
+    Superseded responses are counted too, so that a record keeps its number when more responses land.
+    ``decoded`` is read several times, so pass stored rows.
     """
-    records = page_records(decoded, "page_id", "fetched_at")
-    return records.select(record_number("page_id").alias("seq"), "crawl_id", "fetched_at", "record.*")
+    usable = decoded.where(F.isnotnull("records"))
+    once = usable.dropDuplicates(["page_id"])
+    entries = once.select(*PAGE_KEY, "page_id", "fetched_at", F.posexplode("records").alias("position", "record"))
+    latest = usable.groupBy(*PAGE_KEY).agg(F.max("page_id").alias("page_id"))
+    numbered = number_rows(entries, ["page_id", "position"], "seq").join(latest, "page_id", "left_semi")
+    return numbered.select("seq", "crawl_id", place_in_crawl().alias("row_id"), "fetched_at", "record.*")
 
 
 def count_records(decoded: DataFrame) -> int:

@@ -94,6 +94,6 @@ def table_schema(name: str) -> StructType:
 
 
 def oms_schema(item_fields: Iterable[str]) -> StructType:
-    """The schema of ``oms_orders`` with only some fields in each item."""
+    """The schema of ``oms_orders`` with only some fields in each item, and the ``row_id`` that it may have."""
     fields = TABLE_FIELDS["oms_orders"].replace(oms_sections(OMS_ITEM_TYPES), oms_sections(item_fields))
-    return StructType.fromDDL(f"struct<{fields}>")
+    return StructType.fromDDL(f"struct<{fields}, row_id: bigint>")

@@ -14,7 +14,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may do without the setting, and then uses a temporary folder.
+    Only a local session may do without the setting, and then makes a temporary folder that goes when it ends.
     """
     context = spark.sparkContext
     current = context.getCheckpointDir()
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="storetally-")
+        folder = Folder(spark, tempfile.gettempdir()).temporary_subfolder("storetally")
     if not current:
         context.setCheckpointDir(folder)
     return folder

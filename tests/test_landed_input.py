@@ -3,11 +3,12 @@
 import json
 
 from storetally.jobs.daily import report_impossible_times
-from storetally.jobs.ingest import audited_pages, ingest_pages, landed_orders, quarantine_table
+from storetally.jobs.ingest import audited_pages, ingest_pages, landed_orders, quarantine_table, stage_orders
 from storetally.jobs.landed_days import LandedDays, run_landed_days
 from storetally.jobs.sales import read_product_sales, refresh_sales
 from storetally.plans import pages as queries
 from storetally.sources import pages
+from storetally.sources.tables import read_oms_orders
 from tests.records import ad, day, item, oms_order, order, page, shop_body
 from tests.support import tuples
 
@@ -38,12 +39,13 @@ BROKEN_ADS = [
 ]
 
 
-def test_crawls_landed_apart_leave_the_newer_ones_lines_however_often_they_come(rows, warehouse):
-    first, second = oms_page(1, 1, {"A": "OSS02", "B": ""}), oms_page(2, 2, {"A": "OSS04"})
-    expected = [("A", "OSS04"), ("B", "")]
-    for response, lines in ((first, [("A", "OSS02"), ("B", "")]), (second, expected), (first, expected)):
-        refresh_sales(landed_orders(rows("api_pages", response), "oms_orders"), warehouse)
-        assert tuples(read_product_sales(warehouse), "order_no", "status") == lines
+def test_crawls_landed_apart_leave_the_newer_ones_lines_however_they_come_again(spark, rows, warehouse, tmp_path):
+    first, second = oms_page(10**18, 1, {"A": "OSS02", "B": ""}), oms_page(10**18 + 1, 2, {"A": "OSS04", "C": ""})
+    older, newer = [("A", "OSS02"), ("B", "")], [("A", "OSS04"), ("B", ""), ("C", "")]
+    for number, landed in enumerate(([first], [second], [first], [first, second])):
+        stage_orders(rows("api_pages", *landed), tmp_path / str(number))
+        refresh_sales(read_oms_orders(spark, tmp_path / str(number)), warehouse)
+        assert tuples(read_product_sales(warehouse), "order_no", "status") == (newer if number else older)
 
 
 def test_extracts_may_each_number_their_rows_from_one(rows, warehouse):

@@ -74,7 +74,8 @@ def test_funnels_and_their_bands(spark, campaigns):
 
 
 def test_ad_responses(spark, data_dir):
-    full = ad("1.5", 0, 9, actions=ACTIONS, date_start="2024-02-29", campaign_name=" a", clicks="2.9", impressions="1e3")
+    full = ad("1.5", 0, 9, actions=ACTIONS, date_start="2024-02-29", campaign_name=" a")
+    full |= {"clicks": "2.9", "impressions": "1e3"}
     responses = [
         page(1, 1, 1, {"data": [ad(1)]}, "ads"),
         page(2, 1, 1, {"data": [full, {"date_start": "2023-02-29", "ctr": "0.5"}]}, "ads"),

@@ -25,7 +25,12 @@ def folder(data_dir):
             order(8, 5, "2025-01-01", call="2", paid_at=0),
             order(9, 5, "2025-01-01", name="without a key"),
         ],
-        daily_runs=[run(1, "2025-01-01", ad(99)), run(2, "2025-01-01", ad(5)), run(3, "2025-01-02", ad(8)), run(4, "2024-12-31")],
+        daily_runs=[
+            run(1, "2025-01-01", ad(99)),
+            run(2, "2025-01-01", ad(5)),
+            run(3, "2025-01-02", ad(8)),
+            run(4, "2024-12-31"),
+        ],
     )
 
 
@@ -79,6 +84,6 @@ def test_orders_are_numbered_by_arrival(spark, folder):
 
 def test_a_list_sorted_in_chunks_is_whole_and_in_order(spark):
     rows = spark.range(-500, 500).withColumn("key", (F.col("id") % 3 == 0).cast("int")).orderBy(F.hash("id"))
-    lists = ordered_lists(rows, "key", -F.col("id"), "id", "entries", {"size": F.lit(1)}, positions_per_chunk=64)
+    lists = ordered_lists(rows, "key", -F.col("id"), "id", "entries", {"size": F.lit(1)})
     expected = [[-n for n in range(-500, 500) if (n % 3 == 0) == key] for key in (0, 1)]
     assert tuples(lists) == [(key, len(entries), entries) for key, entries in enumerate(expected)]

@@ -59,7 +59,11 @@ def test_the_ranking_after_a_refresh(spark, data_dir):
     ]
     extracted = [oms_order(1, "5", item("old", 50)), oms_order(2, "5", item("tee", 3, 10), item("new", 7), extract=2)]
     ranking = sales.refreshed_product_ranking(spark, data_dir(stored_sales=stored, oms_orders=extracted), limit=3)
-    assert tuples(ranking) == [(1, "new", 7, 1, 700, None, None), (2, "cap", 4, 1, 400, 4, 3), (3, "tee", 4, 1, 130, 6, 2)]
+    assert tuples(ranking) == [
+        (1, "new", 7, 1, 700, None, None),
+        (2, "cap", 4, 1, 400, 4, 3),
+        (3, "tee", 4, 1, 130, 6, 2),
+    ]
 
 
 def test_what_data_is_on_hand(spark, data_dir):
@@ -77,12 +81,13 @@ def desk(data_dir):
         entries = ([{"easy": {"body_data": {"payment_method": name}}} for name in names] for names in payments)
         return {"payment_list": [{"data": data} for data in entries], **amounts}
 
-    mixed = paid_by(["A", "B"], [None, "", "C", "D"], [], total_price=90, total_delivery_price=3, total_discount_price=2)
-    web = {"sale_channel_name": "web"}
+    amounts = {"total_price": 90, "total_delivery_price": 3, "total_discount_price": 2}
+    mixed = paid_by(["A", "B"], [None, "", "C", "D"], [], **amounts)
+    items, web = (item("x", 2), item("y", None)), {"sale_channel_name": "web"}
     return data_dir(
         oms_orders=[
             oms_order(1, "a", item("tee", 99), payment_price=999, on="2025-03-01"),
-            oms_order(2, "a", item("x", 2), item("y", None), status="OSS03", payment_price=91, payment_info=mixed, **web),
+            oms_order(2, "a", *items, status="OSS03", payment_price=91, payment_info=mixed, **web),
             oms_order(3, "b", status="SHIPPED", payment_price=9, payment_info=paid_by(["C"]), orderer_name=" 김", **web),
             oms_order(4, "c", item("tee", -1), status="oss03", on="2025-01-31", payment_info=paid_by(["c"]), **web),
             oms_order(5, "d", status=None, on=None),
@@ -91,7 +96,8 @@ def desk(data_dir):
 
 
 def test_orders_by_status(spark, desk):
-    assert tuples(orders.order_status_summary(spark, desk)) == [("", 1, 0, 0, 0), ("oss03", 1, 1, -1, 0), ("배송중", 2, 2, 3, 100)]
+    summary = tuples(orders.order_status_summary(spark, desk))
+    assert summary == [("", 1, 0, 0, 0), ("oss03", 1, 1, -1, 0), ("배송중", 2, 2, 3, 100)]
 
 
 def test_orders_by_payment_method(spark, desk):
