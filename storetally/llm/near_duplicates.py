@@ -48,11 +48,6 @@ class Similarity:
     def registers(self) -> int:
         return self.bands * self.band_registers
 
-    @property
-    def max_slack(self) -> float:
-        """The most unshared weight per shared weight that two similar texts can have, added over both."""
-        return 1 / self.threshold - 1 + ROUNDING
-
     def buckets(self, text: Column | str) -> Column:
         """One hash per band of the text's signature."""
 
@@ -88,17 +83,27 @@ class Similarity:
 
         return per_text(compare_shingles, "similarity double", left_text, whole_text(right_text))["similarity"]
 
-    def shingle_shares(self, text: Column | str) -> Column:
-        """Each distinct ``shingle`` of the text with its ``share`` of the text's weight."""
+    def shingles(self, text: Column | str) -> Column:
+        """The text's ``total`` weight, and arrays with each distinct ``shingle`` and its ``weight``."""
 
-        def list_shingles(texts: pa.Array) -> dict[str, pa.Array]:
+        def list_shingles(texts: pa.Array) -> dict:
             shingles, weights = weighted_shingles(texts, self.shingle_words)
-            totals = np.repeat(np.bincount(shingles.owners, weights, len(texts)), shingles.sizes)
-            columns = {"shingle": shingles.values.view(np.int64), "share": weights / totals}
-            return {name: Ragged(values, shingles.bounds).to_arrow() for name, values in columns.items()}
+            return {
+                "total": np.bincount(shingles.owners, weights, len(texts)).astype(np.int32),
+                "shingle": Ragged(shingles.values.view(np.int64), shingles.bounds).to_arrow(),
+                "weight": Ragged(weights.astype(np.int32), shingles.bounds).to_arrow(),
+            }
+
+        return per_text(list_shingles, "total int, shingle array<long>, weight array<int>", text)
 
-        listed = per_text(list_shingles, "shingle array<long>, share array<double>", text)
-        return F.arrays_zip(listed["shingle"].alias("shingle"), listed["share"].alias("share"))
+    def within_reach(self, *profiles: Column) -> Column:
+        """Whether texts with these profiles at their rarest common shingle can be similar.
+
+        They share at most as many shingles as either has left. With shares ``a`` and ``b`` of their weight on shared
+        shingles, the similarity is at most ``1 / (1 / a + 1 / b - 1)``.
+        """
+        shared = F.array_min(F.array(*(profile["left"] for profile in profiles)))
+        return sum(_slack(profile, shared) for profile in profiles) <= 1 / self.threshold - 1 + ROUNDING
 
     def _signatures(self, texts: pa.Array) -> np.ndarray:
         return signatures(*weighted_shingles(texts, self.shingle_words), self.registers)
@@ -123,7 +128,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     entries = _rare_shingles(classes.texts.join(_unsettled(members, classes), "text_key", "left_semi"), similarity)
     entries = _open_groups(entries, classes)
     if not entries.isEmpty():
-        classes.link(_outsiders(entries).select("text_key", F.col("leader.text_key").alias("partner")))
+        classes.link(_leader_pairs(entries, similarity))
         classes.link(_remaining_pairs(_open_groups(entries, classes), similarity))
     return _name_classes(banded.drop("buckets"), classes.labels)
 
@@ -198,39 +203,56 @@ def _unsettled(members: DataFrame, classes: _Classes) -> DataFrame:
 def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Prefix filtering: the shingles of each text that can be the rarest one that it shares with a similar text.
 
-    If a shingle is that one, all rarer ones are unshared, and ``slack`` is their weight relative to the rest. The
-    similarity is then at most 1 / (1 + the slacks of both texts).
+    If a shingle is that one, all rarer ones are unshared. The entry's ``profile`` counts the shingles ``left`` from it
+    on, their ``repeats``, and the text's ``total`` weight.
     """
-    shingles = texts.select("text_key", F.inline_outer(similarity.shingle_shares("text")))
+    listed = texts.select("text_key", similarity.shingles("text").alias("listed")).select("text_key", "listed.*")
+    shingles = listed.select("text_key", "total", F.inline_outer(F.arrays_zip("shingle", "weight")))
     shared = materialize(shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where(F.col("texts") > 1))
     counted = join_lookup(shingles, shared, ["shingle"], "text_key", frequency="texts")
-    commonest_first = Window.partitionBy("text_key").orderBy(F.desc("texts"), "shingle")
-    slack = 1 / F.sum("share").over(commonest_first.rowsBetween(Window.unboundedPreceding, 0)) - 1
-    entries = counted.select("shingle", "text_key", slack.alias("slack"))
-    return materialize(entries.where(F.col("slack") <= similarity.max_slack))
+
+    commoner = Window.partitionBy("text_key").orderBy(F.desc("texts"), "shingle")
+    left, repeats = F.row_number().over(commoner), F.sum(F.col("weight") - 1).over(commoner)
+    profile = F.struct(left.alias("left"), repeats.alias("repeats"), "total").alias("profile")
+    return materialize(counted.select("shingle", "text_key", profile).where(similarity.within_reach(F.col("profile"))))
+
+
+def _slack(profile: Column, shared: Column) -> Column:
+    """A text's least unshared weight per shared weight, when it shares this many shingles."""
+    return profile["total"] / (shared + profile["repeats"]) - 1
 
 
 def _open_groups(entries: DataFrame, classes: _Classes) -> DataFrame:
-    """The entries that may yet link two classes, each with its shingle's ``leader``: the entry with the least slack."""
-    entries = classes.labelled(entries.select("shingle", "text_key", "slack"))
-    leader = F.min(F.struct("slack", "text_key", "label")).alias("leader")
+    """The entries of shingles that span several classes, each with its shingle's ``leader``: the one of least slack."""
+    entries = classes.labelled(entries.select("shingle", "text_key", "profile"))
+    slack = _slack(F.col("profile"), F.col("profile.left"))
+    leader = F.min(F.struct(slack.alias("slack"), "text_key", "label", "profile")).alias("leader")
     groups = materialize(entries.groupBy("shingle").agg(leader, _several_classes()).where("several").drop("several"))
-    within_reach = F.col("slack") + F.col("leader.slack") <= classes.similarity.max_slack
-    return materialize(entries.join(groups, "shingle").where(within_reach))
+    hopeful = 1 + slack + F.col("leader.slack") <= 1 / classes.similarity.threshold + ROUNDING
+    return materialize(entries.join(groups, "shingle").where(hopeful))
 
 
 def _outsiders(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("label") != F.col("leader.label"))
 
 
+def _leader_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    hopeful = _outsiders(entries).where(similarity.within_reach(F.col("profile"), F.col("leader.profile")))
+    return hopeful.select("text_key", F.col("leader.text_key").alias("partner"))
+
+
 def _remaining_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of different classes within reach of each other. The leaders' own pairs have been compared already."""
+    """Pairs of different classes within reach of each other. The leaders' own pairs have been compared already.
+
+    The bound is tested once per profile, and however many copies a group holds, they have only a few profiles.
+    """
     entries = entries.where(F.col("text_key") != F.col("leader.text_key"))
-    others = entries.select("shingle", F.struct("text_key", "slack", "label").alias("other"))
-    pairs = _outsiders(entries).join(others, "shingle")
-    once = (F.col("other.label") == F.col("leader.label")) | (F.col("other.label") < F.col("label"))
-    within_reach = F.col("slack") + F.col("other.slack") <= similarity.max_slack
-    return pairs.where(once & within_reach).select("text_key", F.col("other.text_key").alias("partner"))
+    others = entries.select("shingle", "profile", "text_key", "label").toDF("shingle", "other", "partner", "its_label")
+    profiles = materialize(others.select("shingle", "other").distinct())
+    reaches = similarity.within_reach(F.col("profile"), F.col("other"))
+    hopeful = _outsiders(entries).join(profiles, "shingle").where(reaches)
+    once = (F.col("its_label") == F.col("leader.label")) | (F.col("its_label") < F.col("label"))
+    return hopeful.join(others, ["shingle", "other"]).where(once).select("text_key", "partner")
 
 
 def _several_classes() -> Column:
