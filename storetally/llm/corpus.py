@@ -12,6 +12,8 @@ from storetally.llm.text_blocks import in_blocks
 from storetally.sources.tables import table_path
 from storetally.storage.scratch import materialize
 
+BROADCAST_KEYS = 2_000_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` with the columns that it has."""
@@ -46,13 +48,15 @@ def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
     return votes.where(F.col("label") == F.col("highest")).drop("highest")
 
 
-def with_label(docs: DataFrame, labels: DataFrame, column: str, broadcast_up_to: int = 2_000_000) -> DataFrame:
-    """Every document's ``doc_id``, ``text`` and ``label``, which is null where it has none.
+def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
+    """Store and count rows of a few numbers each. Within the limit they are broadcast, which spares shuffling texts."""
+    stored = materialize(keys)
+    return F.broadcast(stored) if stored.count() <= limit else stored
 
-    Labels are few beside a corpus, so they are counted and, within the limit, broadcast. Beyond it texts are shuffled.
-    """
-    known = materialize(agreed_labels(labels, column))
-    known = F.broadcast(known) if known.count() <= broadcast_up_to else known
+
+def with_label(docs: DataFrame, labels: DataFrame, column: str, broadcast_up_to: int = BROADCAST_KEYS) -> DataFrame:
+    """Every document's ``doc_id``, ``text`` and ``label``, which is null where it has none."""
+    known = broadcast_if_few(agreed_labels(labels, column), broadcast_up_to)
     return docs.select("doc_id", "text").join(known, "doc_id", "left")
 
 

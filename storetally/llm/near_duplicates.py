@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storetally.llm.corpus import per_text, text_key, whole_text
+from storetally.llm.corpus import broadcast_if_few, per_text, text_key, whole_text
 from storetally.llm.probminhash import probability_jaccard, signatures, weighted_shingles
 from storetally.llm.text_blocks import Ragged, scramble
 from storetally.scaling.components import connected_components
@@ -135,8 +135,10 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each class of :func:`duplicate_classes`, unchanged."""
-    kept = materialize(duplicate_classes(docs, similarity).where("kept").select("doc_id", "text_key").distinct())
-    return _one_row_each(docs, kept).select("row.*")
+    id_key = F.xxhash64("doc_id").alias("id_key")
+    kept = materialize(duplicate_classes(docs, similarity).where("kept").select(id_key, "text_key"))
+    rows = docs.select(id_key, text_key().alias("text_key"), F.struct("*").alias("row"))
+    return rows.join(kept, kept.columns, "left_semi").dropDuplicates(kept.columns).select("row.*")
 
 
 class _Classes:
@@ -181,16 +183,11 @@ def _shared_buckets(banded: DataFrame) -> DataFrame:
 
 
 def _suspects(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    wanted = materialize(members.select("doc_id", "text_key").distinct())
-    texts = _one_row_each(docs.select("doc_id", "text"), wanted).select("text_key", "row.text")
-    return materialize(texts.withColumn("sketch", similarity.sketch("text")))
-
-
-def _one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """For each (``doc_id``, ``text_key``), one ``row`` of the documents. Texts are shuffled only once."""
-    rows = docs.select(F.xxhash64("doc_id").alias("id_key"), text_key().alias("text_key"), F.struct("*").alias("row"))
-    keys = wanted.select(F.xxhash64("doc_id").alias("id_key"), "text_key")
-    return rows.join(keys, keys.columns, "left_semi").dropDuplicates(keys.columns)
+    """One copy of each member's text, with its sketch."""
+    wanted = broadcast_if_few(members.select(F.xxhash64("doc_id", "text_key").alias("document")).distinct())
+    rows = docs.select(F.xxhash64("doc_id", text_key()).alias("document"), text_key().alias("text_key"), "text")
+    texts = rows.join(wanted, "document", "left_semi").dropDuplicates(["document", "text_key"])
+    return materialize(texts.select("text_key", "text", similarity.sketch("text").alias("sketch")))
 
 
 def _unsettled(members: DataFrame, classes: _Classes) -> DataFrame:
