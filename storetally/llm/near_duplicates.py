@@ -12,6 +12,7 @@ The result is the same as if every pair in every bucket had been compared. A lea
 pairs are only ever joined to stored tables, where adaptive execution splits the skewed partitions.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -166,11 +167,23 @@ class _Classes:
         if links.isEmpty():
             return
         ends = self.labelled(links.join(self.labels.toDF("partner", "partner_label"), "partner"))
-        components = connected_components(ends.select("label", "partner_label").toDF("a", "b"))
+        components = connected_components(ends.select("label", "partner_label").mapInArrow(_stars, "a long, b long"))
         merged = self.labels.join(components, F.col("label") == F.col("node"), "left")
         self.labels = materialize(merged.select("text_key", F.coalesce("component", "label").alias("label")))
 
 
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch of links with links to the lowest node that they reach, which saves passes over the graph."""
+    for batch in batches:
+        nodes, ends = np.unique(np.stack(batch.columns), return_inverse=True)
+        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+        while (roots[ends[0]] != roots[ends[1]]).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        yield pa.record_batch({"a": nodes[roots], "b": nodes})
+
+
 def _shared_buckets(banded: DataFrame) -> DataFrame:
     """The members of buckets that hold several texts. Exact copies count as one text, with the lowest of their ids."""
     members = banded.select("doc_id", "text_key", F.explode("buckets").alias("bucket"))
