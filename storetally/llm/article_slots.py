@@ -7,8 +7,10 @@ from storetally.llm.html_blocks import BOXES, CLUTTER_TAGS, Text
 from storetally.llm.wrappers import Node, text_mark
 
 LANDMARKS = ("article", "main")
+# Tags that make a repeated element a section of the article rather than a record such as a comment or a teaser.
+SECTION_TAGS = ("h1", "h2", "h3", "ul", "ol", "pre", "table")
 # Text counts this many times more near a landmark or a headline, and this many times less in a list of records.
-EMPHASIS = 8
+EMPHASIS, SUBHEADING_EMPHASIS = 8, 3
 # An element is the way to the article if it outweighs all its siblings together this many times.
 DOMINANCE = 2
 LINK_LIST_SHARE = 0.7
@@ -17,7 +19,10 @@ BYLINE_CHARS = 120
 
 
 class Area(NamedTuple):
-    """What a wrapper says about one of its nodes, over all pages that have it. Characters are means per page."""
+    """What a wrapper says about one of its nodes, over all pages that have it. Characters are means per page.
+
+    ``weight`` is the text that is neither template nor link nor clutter, and ``tags`` are the elements around it.
+    """
 
     chars: float
     link_chars: float
@@ -26,32 +31,40 @@ class Area(NamedTuple):
     template: frozenset[tuple[int, int]]
     has_template: bool
     children: dict[str, "Area"]
+    repeated: bool = False
+
+    @property
+    def is_marked(self) -> bool:
+        """Whether a headline or a landmark says that the article is here."""
+        return not self.tags.isdisjoint(("h1", *LANDMARKS))
 
     @property
     def pull(self) -> float:
-        return self.weight * EMPHASIS ** (("h1" in self.tags) + (not self.tags.isdisjoint(LANDMARKS)))
+        heading = EMPHASIS if "h1" in self.tags else SUBHEADING_EMPHASIS if "h2" in self.tags else 1
+        return self.weight * heading * (1 if self.tags.isdisjoint(LANDMARKS) else EMPHASIS)
 
 
 def weigh(node: Node) -> Area:
-    """Weigh a wrapper's nodes by their text that is neither template nor link nor clutter."""
+    """The areas of a wrapper's nodes."""
     if node.slot:
         chars, link_chars = node.slot.chars / node.pages, node.slot.link_chars / node.pages
         template = node.slot.template
         weight = max(chars - link_chars - sum(length for _, length in template), 0)
         return Area(chars, link_chars, weight, frozenset(), template, bool(template), {})
 
-    children = {child.kind: weigh(child) for child in node.children()}
+    children, tags, has_template = {}, set(), False
     chars = link_chars = weight = 0.0
-    tags, has_template = {node.tag}, False
     for group in node.body:
         for child in group.nodes:
-            area, present = children[child.kind], child.pages / node.pages
-            if _is_clutter(child, area):
-                continue
-            is_record = group.repeated and child.tag in ("div", "li", "article") and len(area.children) > 1
-            chars, link_chars = chars + area.chars * present, link_chars + area.link_chars * present
-            weight += area.weight * present / (EMPHASIS if is_record else 1)
-            tags, has_template = tags | area.tags, has_template or area.has_template
+            area = children[child.kind] = _in_repetition(child, weigh(child)) if group.repeated else weigh(child)
+            if not _is_clutter(child, area):
+                present = child.pages / node.pages
+                chars += area.chars * present
+                link_chars += area.link_chars * present
+                weight += area.weight * present
+                tags, has_template = tags | area.tags, has_template or area.has_template
+    if weight or tags:
+        tags.add(node.tag)
     return Area(chars, link_chars, weight * (node.tag != "h1"), frozenset(tags), frozenset(), has_template, children)
 
 
@@ -60,33 +73,47 @@ def article_text(page: Node, site: Area) -> str:
     return "\n".join(text.value for text in sorted(_find(page, site)))
 
 
+def _in_repetition(node: Node, area: Area) -> Area:
+    is_record = node.tag in ("div", "li", "article") and len(area.children) > 1 and area.tags.isdisjoint(SECTION_TAGS)
+    if is_record:
+        area = area._replace(weight=area.weight / EMPHASIS, tags=area.tags.difference(LANDMARKS))
+    return area._replace(repeated=True)
+
+
 def _find(node: Node, area: Area) -> Iterator[Text]:
     """Go down from the root for as long as one box dominates, then take everything."""
     parts = _matched(node, area)
-    headed = any(child.tag == "h1" for child, _ in parts)
     boxes = [(child, known) for child, known in parts if child.tag in BOXES]
-    best, best_area = max(boxes, key=lambda box: box[1].pull, default=(None, None))
-    dominant = best and best_area.pull > DOMINANCE * sum(known.pull for child, known in parts if child is not best)
-    if not dominant or node.tag == "article" or (headed and node.tag != "html" and best_area.pull == best_area.weight):
+    best, inner = max(boxes, key=lambda box: box[1].pull, default=(None, None))
+    dominant = best and inner.pull > DOMINANCE * sum(known.pull for child, known in parts if child is not best)
+    headed = any(child.tag == "h1" and known.is_marked for child, known in parts)
+    is_root = node.tag == "html"
+    if node.tag == "article" or not dominant or (not inner.is_marked and (inner.repeated or (headed and not is_root))):
         yield from _take(node, area)
         return
-    yield from _find(best, best_area)
-    if "h1" not in best_area.tags:
-        for child, known in parts:
-            if "h1" in known.tags or (headed and child.tag not in BOXES):
-                yield from _take(child, known)
+
+    yield from _find(best, inner)
+    # The headline, and running text beside an unmarked box, belong to the article as well.
+    for child, known in parts:
+        is_lead = child.tag not in BOXES and not inner.is_marked and (headed or not is_root)
+        if is_lead or "h1" in known.tags - inner.tags:
+            yield from _take_part(child, known, area)
 
 
 def _take(node: Node, area: Area) -> Iterator[Text]:
     if node.slot:
         yield from (text for text in node.slot.texts if not area.template or text_mark(text) not in area.template)
     for child, known in _matched(node, area):
-        is_list = child.tag in BOXES or child.tag in ("ul", "ol")
-        links = known.link_chars > LINK_LIST_SHARE * known.chars
-        # Records under a fixed caption, such as reader comments, beside other text that is the article proper.
-        records = known.has_template and known.weight * EMPHASIS <= known.chars and 2 * known.weight < area.weight
-        if "h1" in known.tags or not (is_list and (links or records)):
-            yield from _take(child, known)
+        yield from _take_part(child, known, area)
+
+
+def _take_part(node: Node, area: Area, parent: Area) -> Iterator[Text]:
+    """Leave out link lists, and minor insets that are lists of records or stand under a caption of the template."""
+    if (node.tag in BOXES or node.tag in ("ul", "ol")) and "h1" not in area.tags:
+        is_inset = area.weight * EMPHASIS <= area.chars or (area.has_template and node.tag == "div")
+        if area.link_chars > LINK_LIST_SHARE * area.chars or (is_inset and 2 * area.weight < parent.weight):
+            return
+    yield from _take(node, area)
 
 
 def _matched(node: Node, area: Area) -> list[tuple[Node, Area]]:

@@ -32,6 +32,10 @@ SITES = {
         <div class="w"><h3>Readers say</h3>{comments}</div><div class="v">All rights reserved</div>""",
     "nested comments": """<article><h1>{title}</h1>{first}{rest}<div class="w"><h3>Readers say</h3>{comments}</div>""",
     "unnamed": """<div><p>{other}</div><div><h1>{title}</h1></div><div>{first}{rest}</div><div><p>{other}</div>""",
+    "shared frame": """<div class="f"><h1>{title}</h1><div class="t">{first}{rest}</div>
+        <div class="s"><h3>About us</h3><p>{other}</div>{comments}</div>""",
+    "subheaded": """<div class="x"><h1>The Site</h1>{other}</div><div class="z"><h2>{title}</h2>{first}
+        <div class="t">{rest}</div></div><div class="y"><p>{other}<p>{other}</div><div class="w">{comments}</div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{other}</table>""",
 }
 
@@ -87,8 +91,9 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from(pages):
         ("<nav><a href=/>Home</a></nav><footer>Bye</footer><script>never closed", ""),
         ("<div>" * 3000 + "deep", "deep"),
         ("only text", "only text"),
+        ("<div><p>a<table><tr><td>b<td>much longer<tr><td>c<td>cells</table></div>", "a\nb\nmuch longer\nc\ncells"),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_broken_and_awkward_markup(html, text):
     assert alone(html) == text
@@ -100,6 +105,15 @@ def test_a_lone_page_is_its_own_wrapper(name):
         assert alone(html) == text
 
 
+@pytest.mark.parametrize("name", SITES)
+def test_a_sites_wrapper_finds_the_article_whatever_the_order_of_its_pages(name):
+    pages, texts = zip(*(made_page(SITES[name], number) for number in range(40)))
+    wrappers = list(map(page_wrapper, pages))
+    for ordered in (wrappers, wrappers[::-1]):
+        site = weigh(reduce(align, ordered))
+        assert tuple(article_text(wrapper, site) for wrapper in wrappers) == texts
+
+
 def test_every_layout_and_odd_rows(rows, as_if_large):
     cases = [
         (f"https://{'USER@' * (number % 2)}site{site}.example:80/{number}", *made_page(layout, number))
