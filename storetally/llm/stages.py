@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storetally.llm.corpus import read_corpus_table
 from storetally.llm.decontamination import drop_contaminated
-from storetally.llm.mixing import mixed_corpus, plan_mix
+from storetally.llm.mixing import Weights, mixed_corpus, plan_mix
 from storetally.llm.near_duplicates import drop_near_duplicates
 from storetally.llm.quality_rules import drop_rejected
 from storetally.llm.queries import SOURCE_WEIGHTS
@@ -31,6 +31,6 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return redact_secrets(docs, bootstrap_secret_model(docs))
 
 
-def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Weights = SOURCE_WEIGHTS) -> DataFrame:
     """Leave out or repeat documents until sources have their weights. Texts without words go; repeated rows are one."""
-    return mixed_corpus(docs, plan_mix(docs, SOURCE_WEIGHTS))
+    return mixed_corpus(docs, plan_mix(docs, weights))
