@@ -3,10 +3,13 @@
 Every stage takes the documents that the one before it kept, and the folder with the ``labels`` and ``benchmark``
 tables. All columns pass through, whatever they are called, and no documents give no rows.
 
-    python corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
+    python corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER --weights '{"web": 3, "books": 1}'
 """
 
 import argparse
+import json
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,17 +27,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, steps: Iterable[tuple[str, Callable]] = STAGES) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in steps:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 
-if __name__ == "__main__":
+def main() -> None:
+    """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("input", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the mix, as Parquet")
+    parser.add_argument("--weights", type=json.loads, default=stages.SOURCE_WEIGHTS, help="JSON of source: weight")
     arguments = parser.parse_args()
-    run(build_session(), arguments.input).write.parquet(arguments.output)
+    steps = dict(STAGES, source_mix=partial(stages.mix_to_weights, weights=arguments.weights))
+    run(build_session(), arguments.input, steps.items()).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
