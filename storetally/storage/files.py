@@ -67,11 +67,6 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a new name within this folder."""
-        if not self._files.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
-
     def move_to(self, target: "Folder") -> None:
         """Move the whole folder to an unused place on the same file system."""
         self._files.mkdirs(target._root.getParent())
