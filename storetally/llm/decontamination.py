@@ -8,6 +8,7 @@ in seven positions misses no shared window. Each hit is then extended to whole w
 import string
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -43,8 +44,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     if not 1 <= gram <= window:
         raise ValueError("gram must be between 1 and window")
     windows = materialize(_item_windows(benchmark, window))
-    lengths = {length for (length,) in windows.select("length").distinct().collect()} | {window}
-    schemes = [_Winnowing(length, gram if length == window else length) for length in sorted(lengths)]
+    schemes = _schemes({length for (length,) in windows.select("length").distinct().collect()}, window, gram)
 
     seeds = materialize(_seeds(docs, windows, schemes))
     candidates = reduce(DataFrame.unionByName, (scheme.extend(seeds) for scheme in schemes))
@@ -60,17 +60,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
 
 @dataclass(frozen=True)
 class _Winnowing:
-    """Fingerprints for windows of one length. Its expressions read a ``words`` array and a ``start`` in it."""
+    """Fingerprints from the first k-grams of windows. Its expressions read a ``words`` array and a ``start`` in it."""
 
-    length: int
+    lengths: tuple[int, ...]
     gram: int
-
-    @property
-    def grams_per_window(self) -> int:
-        return self.length - self.gram + 1
+    grams_per_window: int
 
     def column(self, role: str) -> str:
-        return f"{role}_{self.length}"
+        return f"{role}_{self.lengths[0]}"
 
     def with_hashes(self, rows: DataFrame) -> DataFrame:
         """Hash each k-gram once where several windows need it."""
@@ -93,11 +90,12 @@ class _Winnowing:
         """For each hit, the passages of all windows that its k-gram can be the lowest of."""
         steps = F.explode(F.sequence(F.lit(0), F.lit(self.grams_per_window - 1)))
         shifted = seeds.where(self.column("hit")).withColumn("step", steps)
-        return shifted.where(F.col("step") + self.length <= F.size("context")).select(
+        sized = shifted.withColumn("words", F.explode(F.lit(list(self.lengths))))
+        return sized.where(F.col("step") + F.col("words") <= F.size("context")).select(
             *DOCUMENT,
             (F.col("start") + F.col("step")).alias("start"),
             F.xxhash64(*DOCUMENT, "start").alias("place"),
-            F.array_join(F.slice("context", F.col("step") + 1, self.length), " ").alias("passage"),
+            F.array_join(F.slice("context", F.col("step") + 1, F.col("words")), " ").alias("passage"),
         )
 
     def _hash_words(self, at: Column) -> Column:
@@ -112,6 +110,12 @@ class _Winnowing:
         return F.least(*map(self._hash, range(self.grams_per_window)))
 
 
+def _schemes(lengths: set[int], window: int, gram: int) -> list[_Winnowing]:
+    """Whole windows are winnowed. Shorter items are found by their first words, those of similar length together."""
+    tiers = (tuple(tier) for _, tier in groupby(sorted(lengths - {window}), lambda size: min(size, gram).bit_length()))
+    return [*(_Winnowing(tier, tier[0], 1) for tier in tiers), _Winnowing((window,), gram, window - gram + 1)]
+
+
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Each distinct window as a ``passage``, with its ``length`` and the ``item_ids`` that hold it."""
     items = benchmark.select(F.col("item_id").cast("string"), plain_words("text").alias("words"))
@@ -136,14 +140,14 @@ def _seeds(docs: DataFrame, windows: DataFrame, schemes: list[_Winnowing]) -> Da
 
     for scheme in schemes:
         name = scheme.column("fingerprint")
-        passages = windows.where(F.col("length") == scheme.length)
+        passages = windows.where(F.col("length").isin(*scheme.lengths))
         passages = scheme.with_hashes(passages.select(F.split("passage", " ").alias("words"), F.lit(0).alias("start")))
         known = passages.select(scheme.fingerprint().alias(name), F.lit(True).alias(scheme.column("hit"))).distinct()
         rows = rows.withColumn(name, F.when(scheme.selects(), scheme.fingerprint()))
         rows = rows.join(F.broadcast(known), name, "left")
 
     hits = [F.col(scheme.column("hit")) for scheme in schemes]
-    reach = max(scheme.grams_per_window - 1 + scheme.length for scheme in schemes)
+    reach = max(scheme.grams_per_window - 1 + max(scheme.lengths) for scheme in schemes)
     context = F.when(reduce(or_, hits), F.slice("words", F.col("start") + 1, reach))
     wanted, n_words = rows.where(reduce(or_, hits, F.col("start") == 0)), F.size("words").cast("long")
     return wanted.select(*DOCUMENT, n_words.alias("n_words"), "start", *hits, context.alias("context"))
