@@ -14,6 +14,7 @@ pairs are only ever joined to stored tables, where adaptive execution splits the
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from storetally.storage.scratch import materialize
 ROUNDING = 1e-9
 # A pair is verified unless its signatures' estimate is this many standard errors below the threshold.
 STANDARD_ERRORS = 5
+# Each task contracts about this many links, at most this many Arrow batches at a time.
+LINKS_PER_TASK, BATCHES_PER_MERGE = 500_000, 100
 
 
 @dataclass(frozen=True)
@@ -123,14 +126,15 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     keyed = docs.select("doc_id", text_key().alias("text_key"), "text")
     banded = materialize(keyed.select("doc_id", "text_key", similarity.buckets("text").alias("buckets")))
     members = materialize(_shared_buckets(banded))
-    classes = _Classes(_suspects(docs, members, similarity), similarity)
+    texts, classes = _suspects(docs, members, similarity), _Classes(banded)
+    classes.merge(_verified(members.select("text_key", F.col("leader").alias("partner")), texts, similarity))
 
-    classes.link(members.select("text_key", F.col("leader").alias("partner")))
-    entries = _rare_shingles(classes.texts.join(_unsettled(members, classes), "text_key", "left_semi"), similarity)
-    entries = _open_groups(entries, classes)
+    texts = materialize(texts.join(_unsettled(members, classes), "text_key", "left_semi"))
+    entries = _open_groups(_rare_shingles(texts, similarity), classes, similarity)
     if not entries.isEmpty():
-        classes.link(_leader_pairs(entries, similarity))
-        classes.link(_remaining_pairs(_open_groups(entries, classes), similarity))
+        classes.merge(_verified(_leader_pairs(entries, similarity), texts, similarity))
+        entries = _open_groups(entries, classes, similarity)
+        classes.merge(_verified(_remaining_pairs(entries, similarity), texts, similarity))
     return _name_classes(banded.drop("buckets"), classes.labels)
 
 
@@ -143,39 +147,30 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 class _Classes:
-    """The texts that share a bucket with another, and the ``label`` of the class that each is known to be in."""
+    """The ``label`` of the class that each linked text is known to be in. Any other text is its own class."""
 
-    def __init__(self, texts: DataFrame, similarity: Similarity):
-        self.texts, self.similarity = texts, similarity
-        self.labels = texts.select("text_key", F.col("text_key").alias("label"))
+    def __init__(self, texts: DataFrame):
+        self.labels = texts.select("text_key", F.col("text_key").alias("label")).limit(0)
+        self._links = 0
 
     def labelled(self, rows: DataFrame) -> DataFrame:
-        return rows.drop("label").join(self.labels, "text_key")
-
-    def link(self, pairs: DataFrame) -> None:
-        """Verify (``text_key``, ``partner``) pairs, and merge the classes of those that are similar."""
-        pairs = pairs.where(F.col("text_key") != F.col("partner")).distinct()
-        partners = self.texts.select(F.col("text_key").alias("partner"), F.col("sketch").alias("partner_sketch"))
-        sketched = pairs.join(partners, "partner").join(self.texts, "text_key")
-        plausible = sketched.where(self.similarity.plausible("sketch", "partner_sketch"))
-
-        partners = self.texts.select(F.col("text_key").alias("partner"), F.col("text").alias("partner_text"))
-        measured = plausible.join(partners, "partner").select(
-            "text_key", "partner", self.similarity.exact("text", "partner_text").alias("similarity")
-        )
-        links = materialize(measured).where(F.col("similarity") >= self.similarity.threshold - ROUNDING)
-        if links.isEmpty():
-            return
-        ends = self.labelled(links.join(self.labels.toDF("partner", "partner_label"), "partner"))
-        components = connected_components(ends.select("label", "partner_label").mapInArrow(_stars, "a long, b long"))
-        merged = self.labels.join(components, F.col("label") == F.col("node"), "left")
-        self.labels = materialize(merged.select("text_key", F.coalesce("component", "label").alias("label")))
+        return rows.join(self.labels, "text_key", "left").withColumn("label", F.coalesce("label", "text_key"))
+
+    def merge(self, links: DataFrame) -> None:
+        """Join the classes that these pairs of texts connect."""
+        added = links.count()
+        if added:
+            self._links += added
+            edges = links.union(self.labels).coalesce(self._links // LINKS_PER_TASK + 1)
+            # Which stars a task makes depends on the order of its rows, so they are stored before any shuffle.
+            stars = materialize(edges.mapInArrow(_stars, "a long, b long"))
+            self.labels = connected_components(stars).select("node", "component").toDF("text_key", "label")
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of links with links to the lowest node that they reach, which saves passes over the graph."""
-    for batch in batches:
-        nodes, ends = np.unique(np.stack(batch.columns), return_inverse=True)
+    """Replace links with links to the lowest node that they reach, which saves most passes over the whole graph."""
+    for together in batched(batches, BATCHES_PER_MERGE):
+        nodes, ends = np.unique(np.hstack([np.stack(batch.columns) for batch in together]), return_inverse=True)
         ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
         while (roots[ends[0]] != roots[ends[1]]).any():
             np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
@@ -184,6 +179,19 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": nodes[roots], "b": nodes})
 
 
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those (``text_key``, ``partner``) that are similar: first by their signatures' estimate, and then exactly."""
+    pairs = pairs.where(F.col("text_key") != F.col("partner")).distinct()
+    partners = texts.select(F.col("text_key").alias("partner"), F.col("sketch").alias("partner_sketch"))
+    sketched = pairs.join(partners, "partner").join(texts, "text_key")
+    plausible = sketched.where(similarity.plausible("sketch", "partner_sketch"))
+
+    partners = texts.select(F.col("text_key").alias("partner"), F.col("text").alias("partner_text"))
+    exact = similarity.exact("text", "partner_text").alias("similarity")
+    measured = materialize(plausible.join(partners, "partner").select("text_key", "partner", exact))
+    return measured.where(F.col("similarity") >= similarity.threshold - ROUNDING).drop("similarity")
+
+
 def _shared_buckets(banded: DataFrame) -> DataFrame:
     """The members of buckets that hold several texts. Exact copies count as one text, with the lowest of their ids."""
     members = banded.select("doc_id", "text_key", F.explode("buckets").alias("bucket"))
@@ -207,7 +215,7 @@ def _unsettled(members: DataFrame, classes: _Classes) -> DataFrame:
     """The texts of buckets that span several classes, unless their only pair has been compared."""
     buckets = classes.labelled(members).groupBy("bucket").agg(_several_classes(), F.count("*").alias("rows"))
     mixed = materialize(buckets.where(F.col("several") & (F.col("rows") > 2)).select("bucket"))
-    return members.join(mixed, "bucket", "left_semi").select("text_key").distinct()
+    return members.join(mixed, "bucket", "left_semi").select("text_key")
 
 
 def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -232,13 +240,13 @@ def _slack(profile: Column, shared: Column) -> Column:
     return profile["total"] / (shared + profile["repeats"]) - 1
 
 
-def _open_groups(entries: DataFrame, classes: _Classes) -> DataFrame:
+def _open_groups(entries: DataFrame, classes: _Classes, similarity: Similarity) -> DataFrame:
     """The entries of shingles that span several classes, each with its shingle's ``leader``: the one of least slack."""
     entries = classes.labelled(entries.select("shingle", "text_key", "profile"))
     slack = _slack(F.col("profile"), F.col("profile.left"))
     leader = F.min(F.struct(slack.alias("slack"), "text_key", "label", "profile")).alias("leader")
     groups = materialize(entries.groupBy("shingle").agg(leader, _several_classes()).where("several").drop("several"))
-    hopeful = 1 + slack + F.col("leader.slack") <= 1 / classes.similarity.threshold + ROUNDING
+    hopeful = 1 + slack + F.col("leader.slack") <= 1 / similarity.threshold + ROUNDING
     return materialize(entries.join(groups, "shingle").where(hopeful))
 
 

@@ -90,8 +90,9 @@ def test_classes_equal_those_of_all_pairs_and_take_odd_rows(rows):
     ]
 
 
-def test_links_that_avoid_every_leader_are_found(rows, as_if_large, configure):
+def test_links_that_avoid_every_leader_are_found(rows, as_if_large, configure, monkeypatch):
     configure("spark.sql.shuffle.partitions", "3")
+    monkeypatch.setattr(near_duplicates, "LINKS_PER_TASK", 2)
     chance = Random(2)
     texts = [" ".join(chance.sample("abcdefghijklmnopqr", 10)) for _ in range(150)]
     found = duplicate_classes(rows(DOCS, *enumerate(texts)), Similarity(shingle_words=1))
@@ -100,13 +101,13 @@ def test_links_that_avoid_every_leader_are_found(rows, as_if_large, configure):
 
 
 def test_large_groups_are_not_paired_up(rows, monkeypatch):
-    compared, link = [], near_duplicates._Classes.link
+    compared, verify = [], near_duplicates._verified
 
-    def counted_link(classes, pairs):
+    def counted(pairs, *others):
         compared.append(pairs.count())
-        link(classes, pairs)
+        return verify(pairs, *others)
 
-    monkeypatch.setattr(near_duplicates._Classes, "link", counted_link)
+    monkeypatch.setattr(near_duplicates, "_verified", counted)
     centre, passage = prose("centre", 100), prose("passage", 60)
     texts = [f"{centre} copy{n}" for n in range(1000)] + [f"{passage} {prose(n, 15)}" for n in range(1000)]
     classes = tuples(duplicate_classes(rows(DOCS, *enumerate(texts))), "class_id")
