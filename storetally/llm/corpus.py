@@ -37,7 +37,7 @@ def same_document(docs: DataFrame, decisions: DataFrame) -> Column:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, except those whose ``doc_id`` and ``text_key`` are listed."""
-    rejected = materialize(rejected.select("doc_id", "text_key"))
+    rejected = broadcast_if_few(rejected.select("doc_id", "text_key"))
     return docs.join(rejected, same_document(docs, rejected), "left_anti")
 
 
