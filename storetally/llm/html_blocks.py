@@ -1,27 +1,34 @@
 """A page's token stream: its block elements, properly nested, and the runs of text between them."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import batched
 from typing import NamedTuple
 
 # A comment, an element whose content is not shown as text, a tag with its attributes, or a declaration.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|select|svg(?![^<>]*/>))(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea|noscript|template|iframe|select|svg)(?=[\s/>])(?![^<>]*/>).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?"""
     r"|<[!?][^>]*>?",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 NAMING_ATTRIBUTE = re.compile(r"""(?i)\s(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""")
-HIDDEN = re.compile(r"""(?i)\shidden(?=\s|=|$)(?![^"'=]*["'])|aria-hidden=["']?true|display\s*:\s*none""")
+QUOTED = re.compile(r"'[^']*'|\"[^\"]*\"")
+HIDDEN_FLAG = re.compile(r"(?i)\shidden(?![^\s=])")
+HIDDEN_BY_VALUE = re.compile(r"""(?i)aria-hidden=["']?true|display\s*:\s*none""")
+# Eight significant digits are beyond Unicode already, and Python refuses to convert thousands of them.
+DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # Elements that hold running text, and elements that divide a page into areas. All others are inline.
-PROSE = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption caption address summary".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | set("p ul ol li dl dt dd blockquote pre figure figcaption caption address summary".split())
 BOXES = set("div section article main table thead tbody tfoot tr td th center details fieldset hgroup form".split())
 CLUTTER_TAGS = set("nav header footer aside menu dialog button".split())
-BLOCKS = PROSE | BOXES | CLUTTER_TAGS
+BLOCKS = PROSE | BOXES | (CLUTTER_TAGS - {"button"})
 BREAKS, VOID = {"br", "hr"}, set("area base col embed img input link meta source track wbr html head body".split())
 # The open elements that a start tag ends, besides a paragraph.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -35,6 +42,11 @@ CLUTTER_WORDS = set(
 )
 # Deeper elements are attached at this depth, as browsers do, which keeps their text.
 MAX_DEPTH = 64
+# Stands for the start tag of inline clutter that has no usable end tag, and so lasts until the next block.
+OPEN_CLUTTER = "#clutter"
+
+# The text before a tag, the slash of an end tag, the tag's name, and its attributes.
+Token = tuple[str, str | None, str | None, str | None]
 
 
 class Text(NamedTuple):
@@ -58,26 +70,21 @@ class Element:
 def parse_page(html: str) -> tuple[Element, list[Text]]:
     """The page's root and all its texts in order. Unclosed, stray and cut-off tags are tolerated."""
     stack, opened = [Element("html", "html")], Counter()
-    texts, pieces, link_chars, in_link, muted = [], [], 0, False, None
-    tokens = iter([*TOKEN.split(html), None, "", "br", ""])
-    for text, _, closing, tag, attributes in zip(*[tokens] * 5):
+    texts, pieces, link_chars, in_link, muted = [], [], 0, False, False
+    for text, closing, tag, attributes in _without_inline_clutter(_tokens(html)):
         if text and not muted:
-            pieces.append(unescape(text))
+            pieces.append(unescape(DECIMAL_REFERENCE.sub(r"&#\1", text)))
             link_chars += len(text) * in_link
-        tag = tag and tag.lower()
         if tag not in BLOCKS and tag not in BREAKS:
             if tag == "a":
                 in_link = not closing and "href" in attributes.lower()
-            if closing and tag == muted:
-                muted = None
-            elif attributes and not (muted or opened["pre"] or tag in VOID) and _describe(tag, attributes).clutter:
-                muted = tag
+            muted = muted or tag == OPEN_CLUTTER
             continue
 
         if pieces and (value := " ".join("".join(pieces).split())):
             texts.append(Text(len(texts), value, min(link_chars, len(value))))
             stack[-1].children.append(texts[-1])
-        pieces, link_chars, muted = [], 0, None
+        pieces, link_chars, muted = [], 0, False
         if closing and opened[tag]:
             in_link, remaining = False, opened[tag] - 1
             while opened[tag] > remaining:
@@ -92,6 +99,38 @@ def parse_page(html: str) -> tuple[Element, list[Text]]:
     return stack[0], texts
 
 
+def _tokens(html: str) -> Iterator[Token]:
+    """The page's tags in lower case, and a last line break. Comments, scripts and the like are tags without a name."""
+    parts = batched([*TOKEN.split(html), None, "", "br", ""], TOKEN.groups + 1)
+    return ((text, closing, tag and tag.lower(), attributes) for text, _, closing, tag, attributes in parts)
+
+
+def _without_inline_clutter(tokens: Iterator[Token]) -> list[Token]:
+    """Cut out the inline and custom elements that are named as clutter, with all that they hold.
+
+    One around a headline or the article is only a frame. Inside code, names like "comment" are syntax colours.
+    """
+    kept, starts, in_code, last_landmark = [], defaultdict(list), False, -1
+    for text, closing, tag, attributes in tokens:
+        if tag in ("pre", "code"):
+            in_code = not closing
+        elif tag in ("h1", "article", "main"):
+            last_landmark = len(kept)
+        elif tag and not (tag in BLOCKS or tag in BREAKS or tag in VOID or attributes.endswith("/")):
+            if closing:
+                start = starts[tag].pop() if starts[tag] else -1
+                if last_landmark < start < len(kept) and kept[start][2] == OPEN_CLUTTER:
+                    text = kept[start][0]
+                    del kept[start:]
+            elif not in_code and _describe(tag, attributes).clutter:
+                starts[tag].append(len(kept))
+                tag = OPEN_CLUTTER
+            elif starts[tag]:
+                starts[tag].append(-1)
+        kept.append((text, closing, tag, attributes))
+    return kept
+
+
 def _describe(tag: str, attributes: str) -> Element:
     clutter = tag in CLUTTER_TAGS or tag == "form"
     if not attributes:
@@ -101,6 +140,10 @@ def _describe(tag: str, attributes: str) -> Element:
         # A name like "has-sidebar" or "tag-social" describes the page rather than the element.
         own = re.sub(r"\b(?:has|with|no|tag|category)[-_]\S+", "", "".join(values))
         words[name.lower()] = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", own)]
+    if tag in HEADINGS:
+        # A heading's id is made from its own words, as in "related-work".
+        words.pop("id", None)
     named = any(not CLUTTER_WORDS.isdisjoint(found) for found in words.values())
+    hidden = HIDDEN_BY_VALUE.search(attributes) or HIDDEN_FLAG.search(QUOTED.sub("", attributes))
     label = ".".join([tag, *(words.get("class") or words.get("id", ()))])
-    return Element(tag, label, clutter or named or bool(HIDDEN.search(attributes)))
+    return Element(tag, label, clutter or named or bool(hidden))

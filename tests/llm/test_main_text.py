@@ -1,6 +1,7 @@
 """Wrappers and main text extraction. All sites and pages are made up."""
 
 import re
+import time
 from collections import Counter
 from functools import reduce
 from random import Random
@@ -99,6 +100,31 @@ def test_broken_and_awkward_markup(html, text):
     assert alone(html) == text
 
 
+@pytest.mark.parametrize(
+    "inside, text",
+    [
+        ("<p>a <span class=ad>buy <span>now</span> cheap</span> b", "a b"),
+        ("<p>a <i class='icon-share'/> b <button>copy</button> c", "a b c"),
+        ("<p>a <span class=ad>never closed<p>b <span>c</span>", "a\nb c"),
+        ("<p>a <span class=ad><i class=share>buy</span> b</i> c", "a b c"),
+        ("<p>a</p><ins class=adsbygoogle><div>buy</div></ins><x-box id=comments><p>nice</p></x-box><p>b", "a\nb"),
+        ("<x-page class=header-fixed><h1>a</h1><p>b</p></x-page>", "a\nb"),
+        ("<p>a</p><iframe src='/film'/><p>b", "a\nb"),
+        ("<h2 id=related-work>Related work</h2><p><code><span class=comment># a</span></code>", "Related work\n# a"),
+        (f"<p>&#{'0' * 5000}65; &#{'1' * 5000};", "A \N{REPLACEMENT CHARACTER}"),
+    ],
+    ids=range(9),
+)
+def test_inline_clutter_goes_whole_and_takes_no_article_text_with_it(inside, text):
+    assert alone(f"<article>{inside}</article>") == text
+
+
+def test_a_very_long_tag_is_read_quickly():
+    started = time.process_time()
+    assert alone(f'<p title="{" hidden" * 100_000} ">a') == "a"
+    assert time.process_time() - started < 5
+
+
 @pytest.mark.parametrize("name", ["semantic", "named", "unnamed", "table"])
 def test_a_lone_page_is_its_own_wrapper(name):
     for html, text in (made_page(SITES[name], number) for number in range(10)):
