@@ -11,7 +11,8 @@ RULES = {
 }
 
 # Candidates: long tokens with a digit or a change of case, values given to suggestive names, and passwords in URLs.
-LONG_TOKEN = re.compile(r"(?a)[\w+/.-]{9,}[\w+/]={0,2}")
+# A token is tried only from its first character; otherwise a ruled line would cost the square of its length.
+LONG_TOKEN = re.compile(r"(?a)(?<![\w+/.-])[\w+/.-]{9,}[\w+/]={0,2}")
 NOT_A_WORD = re.compile(r"[0-9]|[a-z][A-Z]")
 NAMED_VALUE = re.compile(
     r"""(?ai)(?:pass(?:phrase|w(?:or)?d)?|pwd|secret|token|key|auth)["']? *[:=] *["']?([^\s"',;]{6,})"""

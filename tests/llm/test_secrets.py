@@ -3,6 +3,7 @@
 import hashlib
 import re
 import string
+import time
 from random import Random
 
 import numpy as np
@@ -40,6 +41,12 @@ def test_rules_equal_their_plain_patterns_and_the_first_look_misses_nothing(text
     assert re.search(ANY_SIGN, text) or not (rule_spans(text) or candidate_spans(text))
 
 
+def test_a_very_long_ruled_line_is_searched_quickly_and_punctuation_ends_no_candidate():
+    started = time.process_time()
+    assert candidate_spans(f"x9Yq2x9Yq2... a1-b2-c3--- {'-' * 500_000} x9Yq2x9Yq2==.") == [(0, 10), (500_027, 500_039)]
+    assert time.process_time() - started < 5
+
+
 @pytest.fixture
 def network():
     weights = secret_network._initial_weights(np.random.default_rng(0))
