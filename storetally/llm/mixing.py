@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import cycle
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from storetally.storage.scratch import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents are chosen in seeded lots of about this many, so a large source is spread over many tasks.
 LOT_SIZE = 512
+# Documents are repeated evenly as long as that misses a lot's words by no more than this share.
+TOLERANCE = 0.01
 
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
@@ -140,26 +143,52 @@ def _select_documents(sized: DataFrame, plan: DataFrame, max_repeats: int, seed:
     return chosen.select("doc_id", "text_key", sources.alias("sources"), "size", "copies", taken.alias("taken"))
 
 
+class _Copy(NamedTuple):
+    """The copy with this ``number``, from 0, of the document at a ``place`` in its lot."""
+
+    number: int
+    size: int
+    place: int
+
+
 def _deal_copies(sizes: np.ndarray, passes: Mapping[Source, float], max_repeats: int) -> list[list[Source]]:
-    """Hand out documents in order, skipping those that would overshoot. None repeats before all were taken."""
+    """The sources that take each document. First copies are offered in seeded order, then second ones, and so on."""
     words, total = sizes.tolist(), int(sizes.sum())
-    copies: list[list[Source]] = [[] for _ in words]
-    unused: list[int] = []
+    takers: list[list[Source]] = [[] for _ in words]
+    copies = [_Copy(number, size, place) for number in range(max_repeats) for place, size in enumerate(words) if size]
     for source, share in passes.items():
-        need = round(share * total)
-        while need > 0:
-            unused = unused or [at for at, size in enumerate(words) if size and len(copies[at]) < max_repeats]
-            chosen = set()
-            for at in unused:
-                if words[at] <= need:
-                    chosen.add(at)
-                    need -= words[at]
-            if not chosen:
-                smallest = min(unused, key=words.__getitem__, default=None)
-                if smallest is not None and words[smallest] < 2 * need:
-                    chosen.add(smallest)
-                need = 0
-            for at in chosen:
-                copies[at].append(source)
-            unused = [at for at in unused if at not in chosen]
-    return copies
+        offered = [copy for copy in copies if copy.number >= len(takers[copy.place])]
+        for copy in _nearest(offered, round(share * total)):
+            takers[copy.place].append(source)
+    return takers
+
+
+def _nearest(offered: list[_Copy], need: int) -> list[_Copy]:
+    """Copies whose words come near the need.
+
+    At best no document repeats before all were taken. Where a long one rules that out, it either goes first, and
+    shorter ones make way for it, or is passed over, and they repeat in its place.
+    """
+
+    def miss(chosen: list[_Copy]) -> int:
+        return abs(sum(copy.size for copy in chosen) - need)
+
+    fitting = _first_fit(offered, need)
+    blocked = min(set(offered).difference(fitting), default=None)
+    if blocked is None:
+        return fitting
+    even = [copy for copy in fitting if copy.number <= blocked.number]
+    own = [copy for copy in offered if copy.place == blocked.place and copy.number <= blocked.number]
+    others = [copy for copy in offered if copy.place != blocked.place]
+    choices = min(even, [*even, blocked], key=miss), own + _first_fit(others, need - len(own) * blocked.size), fitting
+    return min(choices, key=lambda chosen: max(miss(chosen), TOLERANCE * need))
+
+
+def _first_fit(offered: list[_Copy], need: int) -> list[_Copy]:
+    """Take copies in order, skipping those that would overshoot."""
+    chosen = []
+    for copy in offered:
+        if copy.size <= need:
+            chosen.append(copy)
+            need -= copy.size
+    return chosen

@@ -69,6 +69,16 @@ def test_sources_that_overlap_too_much_fall_short():
     assert sum(route_words({("a", "b"): 10}, {"a": 30, "b": 30}, 3)["a", "b"].values()) == 30
 
 
+@pytest.mark.parametrize(
+    "share, long_copies, most_short_copies", [(0.5, 0, 3), (0.79, 1, 0), (0.9, 1, 1), (1.1, 1, 2), (1.7, 2, 1)]
+)
+def test_one_long_document_does_not_keep_a_source_from_its_target(rows, share, long_copies, most_short_copies):
+    docs = rows(DOCS, (0, "w " * 20_000), *((n, "w " * 100) for n in range(1, 51)))
+    long, *short = tuples(plan_mix(docs, {None: 1}, share=share).documents, "doc_id", "taken")
+    assert (long[1], max(taken for _, taken in short)) == (20_000 * long_copies, 100 * most_short_copies)
+    assert long[1] + sum(taken for _, taken in short) == pytest.approx(share * 25_000, rel=0.02)
+
+
 def test_odd_rows(rows):
     docs = with_clashes(rows(DOCS, *ODD_ROWS))
     mix = plan_mix(docs, repeating_weights(1, 2, 3))
