@@ -4,7 +4,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby, product
+from itertools import batched, chain, groupby, pairwise, product
 from operator import itemgetter
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-PART_FIELDS = "block long, part long, text string, loss_spans array<struct<start: long, end: long>>"
+PART_FIELDS = "block long, part long, whole boolean, text string, loss_spans array<struct<start: long, end: long>>"
 DIGEST_FIELDS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 OUTPUT_BATCH_ROWS = 256
 
@@ -70,10 +70,10 @@ class Template:
 
 
 def format_conversations(turns: DataFrame, template: Template = Template(), turns_per_part: int = 1024) -> DataFrame:
-    """Render canonical turns as rows of ``conv_id``, ``block``, ``part``, ``text`` and its ``loss_spans``.
+    """Render canonical turns as rows of ``conv_id``, ``block``, ``part``, ``whole``, ``text`` and its ``loss_spans``.
 
-    A conversation whose turns are numbered from 0 to below ``turns_per_part`` is one row. A longer one is spread over
-    tasks in blocks of turn numbers; its texts, ordered by block (null last) and part, join up to the whole.
+    A conversation of at most ``turns_per_part`` turns, numbered from 0 to below that, is one row, marked ``whole``.
+    Any other is spread over tasks in blocks of turn numbers; its texts join up by block (null last) and part.
 
     Turns are ordered by ``turn`` (null last) and ``place``, and ties by role and text. Repeated rows are each a turn.
     A null role or text is empty, no text is ever cut, and rows without ``conv_id`` form one conversation.
@@ -81,13 +81,20 @@ def format_conversations(turns: DataFrame, template: Template = Template(), turn
     """
     said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select("conv_id", F.floor(F.col("turn") / turns_per_part).alias("block"), "turn", "place", *said)
-    order = ["conv_id", "block", F.asc_nulls_last("turn"), "place", "role", "text"]
+    # A row without a role, sorted first, tells block 0 that its conversation has other blocks too.
+    beyond = turns.where(F.isnull("turn") | ~F.col("turn").between(0, turns_per_part - 1))
+    rows = rows.unionByName(beyond.select("conv_id", F.lit(0).alias("block")).distinct(), allowMissingColumns=True)
+    order = ["conv_id", "block", F.isnotnull("role"), F.asc_nulls_last("turn"), "place", "role", "text"]
     ordered = rows.repartition("conv_id", "block").sortWithinPartitions(*order).drop("turn", "place")
 
     def render_parts(rows: Iterator[dict]) -> Iterator[tuple]:
-        for key, block in groupby(rows, itemgetter("conv_id", "block")):
-            for part, members in enumerate(batched(block, turns_per_part)):
-                yield *key, part, *template.render(map(itemgetter("role", "text"), members))
+        for (conv_id, block), members in groupby(rows, itemgetter("conv_id", "block")):
+            first = next(members)
+            goes_on = first["role"] is None
+            spoken = map(itemgetter("role", "text"), members if goes_on else chain([first], members))
+            for part, (together, following) in enumerate(pairwise(chain(batched(spoken, turns_per_part), [None]))):
+                whole = block == 0 and part == 0 and not (goes_on or following)
+                yield conv_id, block, part, whole, *template.render(together)
 
     return _stream(ordered, render_parts, PART_FIELDS)
 
@@ -96,10 +103,11 @@ def read_back(parts: DataFrame, template: Template = Template()) -> DataFrame:
     """Parse formatted conversations and digest each, so that they can be checked against their source.
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn; ``loss_chars`` and ``loss_sha256`` cover
-    the unescaped text under the mask. SHA-256 is sequential, so one task streams over a conversation's parts in
-    order, without holding them together.
+    the unescaped text under the mask. Whole conversations are digested where they are. SHA-256 is sequential, so the
+    parts of any other go to one task, which streams over them in order without holding them together.
     """
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
+    order = ["conv_id", F.asc_nulls_last("block"), "part"]
+    gathered = parts.where(~F.col("whole")).repartition("conv_id").sortWithinPartitions(*order)
 
     def digest_parts(rows: Iterator[dict]) -> Iterator[tuple]:
         for conv_id, conversation in groupby(rows, itemgetter("conv_id")):
@@ -116,7 +124,10 @@ def read_back(parts: DataFrame, template: Template = Template()) -> DataFrame:
                     masked.update(text.encode())
             yield conv_id, n_turns, all_turns.hexdigest(), loss_chars, masked.hexdigest(), formatted_chars
 
-    return _stream(ordered.select("conv_id", "text", "loss_spans"), digest_parts, DIGEST_FIELDS)
+    def digested(rows: DataFrame) -> DataFrame:
+        return _stream(rows.select("conv_id", "text", "loss_spans"), digest_parts, DIGEST_FIELDS)
+
+    return digested(parts.where("whole")).union(digested(gathered))
 
 
 def _stream(ordered: DataFrame, convert: Callable[[Iterator[dict]], Iterator[tuple]], fields: str) -> DataFrame:

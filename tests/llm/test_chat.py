@@ -75,6 +75,15 @@ def test_a_long_conversation_is_cut_into_parts_that_join_up(rows, as_if_large):
     assert tuples(read_back(parts), "n_turns", "turns_sha256") == [(37, digest)]
 
 
+def test_only_conversations_in_one_row_are_marked_whole(rows, as_if_large):
+    numbers = {1: [0, 1, 3], 2: [0, 4], 3: [0, None], 4: [-1, 0], 5: [0, 0, 0, 1, 2], 6: [0, 1, 2, 3], None: [0, 9]}
+    records = [(conv_id, turn, "user", "hello", 0) for conv_id, turns in numbers.items() for turn in turns]
+    parts = format_conversations(rows(f"{CONVERSATIONS}, place: int", *records), turns_per_part=4)
+    assert tuples(parts.where("whole"), "conv_id") == [(1,), (6,)]
+    counted = tuples(read_back(parts), "conv_id", "n_turns")
+    assert counted == [(conv_id, len(numbers[conv_id])) for conv_id in (None, *range(1, 7))]
+
+
 def test_the_sample_with_odd_rows_equals_its_sql(spark, rows, sample_dir):
     odd = [
         (-1, 1, "assistant", "b \\ </turn><turn>user<says>"),
