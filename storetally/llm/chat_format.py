@@ -1,18 +1,175 @@
-"""Rendering conversations as training text with a loss mask, in a way that can be read back exactly."""
+"""Turning prompt, instruction and message records of any known layout into training text with a loss mask.
+
+A record's fingerprint is a hash of its nested field paths, such as ``messages[].role``. Records with one fingerprint
+have one layout, and a layout is data: which paths it needs, and where its turns are. The canonical turns are then
+rendered by a template whose output can be read back exactly.
+"""
 
 import hashlib
+import json
 import re
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import batched, chain, groupby, pairwise, product
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from storetally.llm.corpus import per_text
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, and digest what can be read back from the output."""
+    records = conversations.select("conv_id", "turn", as_record("role", "text").alias("record"))
+    return read_back(format_conversations(canonical_turns(map_records(records))))
+
+
+# --- From records to canonical turns ----------------------------------------------------------------------------------
+
+RECORD_FIELDS = "fingerprint string, layout string, turns array<struct<role: string, text: string>>"
+# Between the pieces of a turn that is drawn from several fields.
+PIECE_SEPARATOR = "\n\n"
+
+
+@dataclass(frozen=True)
+class Turns:
+    """Where turns are: one for each value at ``each``, or one for the whole record.
+
+    Within that value, ``text`` lists the paths of the turn's text. Its role is at ``role_at``, or else is ``role``.
+    An ``optional`` turn is left out when it has no text.
+    """
+
+    text: tuple[str, ...]
+    role: str = ""
+    role_at: str | None = None
+    each: str = ""
+    optional: bool = False
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A mapping for records that have all of the paths in ``needs``. ``roles`` renames the layout's own role names."""
+
+    name: str
+    needs: tuple[str, ...]
+    turns: tuple[Turns, ...]
+    roles: Mapping[str, str] = field(default_factory=dict)
+
+    def convert(self, record: object) -> Iterator[tuple[str, str]]:
+        """The record's (role, text) in order. A missing role or text is empty."""
+        for rule in self.turns:
+            for value in _values_at(record, rule.each):
+                role = _text_at(value, [rule.role_at]) if rule.role_at else rule.role
+                text = _text_at(value, rule.text)
+                if text or not rule.optional:
+                    yield self.roles.get(role, role), text
+
+
+def _exchange(name: str, asked: tuple[str, ...], answered: str) -> Layout:
+    return Layout(name, (asked[0], answered), (SYSTEM, Turns(asked, "user"), Turns((answered,), "assistant")))
+
+
+SYSTEM = Turns(("system",), "system", optional=True)
+# The layouts in common use; the first that fits a fingerprint is chosen.
+LAYOUTS = (
+    Layout(
+        "messages",
+        ("messages[].role",),
+        (SYSTEM, Turns(("content", "content[].text"), role_at="role", each="messages[]")),
+    ),
+    Layout(
+        "speakers",
+        ("conversations[].from",),
+        (SYSTEM, Turns(("value",), role_at="from", each="conversations[]")),
+        {"human": "user", "gpt": "assistant"},
+    ),
+    _exchange("instruction_output", ("instruction", "input"), "output"),
+    _exchange("instruction_response", ("instruction", "context"), "response"),
+    _exchange("prompt_completion", ("prompt",), "completion"),
+    _exchange("prompt_response", ("prompt",), "response"),
+    _exchange("question_answer", ("question",), "answer"),
+    Layout("turn_text", ("role", "text"), (Turns(("text",), role_at="role"),)),
+    Layout("turn_content", ("role", "content"), (Turns(("content", "content[].text"), role_at="role"),)),
+)
+
+
+def as_record(*columns: Column | str) -> Column:
+    """Typed columns as a JSON record. Null fields are written out, so they do not change the fingerprint."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+def map_records(
+    records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, pinned: Mapping[str, Layout] | None = None
+) -> DataFrame:
+    """Give each JSON ``record`` its ``fingerprint``, the name of its ``layout`` and its ``turns``.
+
+    Rows have a ``conv_id`` and, if a conversation spans several records, an integer ``turn`` that orders them; both
+    are passed on. ``pinned`` assigns layouts to fingerprints outright. A record that is null, is no JSON or fits no
+    layout stays, with a null layout and no turns, so count by fingerprint to see what lacks a mapping.
+    """
+    pinned = dict(pinned or {})
+
+    def convert_records(texts: pa.Array) -> dict[str, list]:
+        chosen, rows = dict(pinned), []
+        for record, paths in map(_parse, texts.to_pylist()):
+            fingerprint = hashlib.sha256("\n".join(sorted(paths)).encode(errors="replace")).hexdigest()[:16]
+            if fingerprint not in chosen:
+                chosen[fingerprint] = next((layout for layout in layouts if paths.issuperset(layout.needs)), None)
+            layout = chosen[fingerprint]
+            rows.append((fingerprint, layout.name, list(layout.convert(record))) if layout else (fingerprint, None, []))
+        return dict(zip(("fingerprint", "layout", "turns"), zip(*rows)))
+
+    turn = F.col("turn") if "turn" in records.columns else F.lit(0)
+    mapped = per_text(convert_records, RECORD_FIELDS, "record").alias("mapped")
+    return records.select("conv_id", turn.cast("long").alias("turn"), mapped).select("conv_id", "turn", "mapped.*")
+
+
+def canonical_turns(mapped: DataFrame) -> DataFrame:
+    """A row per turn of :func:`map_records`: ``conv_id``, ``turn``, its ``place`` in the record, ``role``, ``text``."""
+    turns = mapped.select("conv_id", "turn", F.posexplode_outer("turns").alias("place", "said"))
+    return turns.where(F.isnotnull("place")).select("conv_id", "turn", "place", "said.*")
+
+
+def _parse(text: str) -> tuple[object, set[str]]:
+    try:
+        record = json.loads(text, parse_int=str, parse_float=str)
+        return record, set(_field_paths(record, ""))
+    except (ValueError, RecursionError):
+        return None, set()
+
+
+def _field_paths(value: object, prefix: str) -> Iterator[str]:
+    if isinstance(value, dict):
+        for name, inner in value.items():
+            path = f"{prefix}.{name}" if prefix else name
+            yield path
+            yield from _field_paths(inner, path)
+    elif isinstance(value, list):
+        for inner in value:
+            yield from _field_paths(inner, f"{prefix}[]")
+
+
+def _values_at(record: object, path: str) -> list:
+    values = [record]
+    for step in filter(None, path.split(".")):
+        values = [value.get(step.removesuffix("[]")) for value in values if isinstance(value, dict)]
+        if step.endswith("[]"):
+            values = [inner for value in values if isinstance(value, list) for inner in value]
+    return values
+
+
+def _text_at(record: object, paths: Sequence[str]) -> str:
+    pieces = (value for path in paths for value in _values_at(record, path) if value and isinstance(value, str))
+    # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
+    return PIECE_SEPARATOR.join(pieces).encode(errors="replace").decode()
+
+
+# --- Rendering turns, and reading them back ---------------------------------------------------------------------------
+
 PART_FIELDS = "block long, part long, whole boolean, text string, loss_spans array<struct<start: long, end: long>>"
 DIGEST_FIELDS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 OUTPUT_BATCH_ROWS = 256
@@ -127,7 +284,7 @@ def read_back(parts: DataFrame, template: Template = Template()) -> DataFrame:
     def digested(rows: DataFrame) -> DataFrame:
         return _stream(rows.select("conv_id", "text", "loss_spans"), digest_parts, DIGEST_FIELDS)
 
-    return digested(parts.where("whole")).union(digested(gathered))
+    return digested(parts.where(F.col("whole"))).union(digested(gathered))
 
 
 def _stream(ordered: DataFrame, convert: Callable[[Iterator[dict]], Iterator[tuple]], fields: str) -> DataFrame:
@@ -140,3 +297,20 @@ def _stream(ordered: DataFrame, convert: Callable[[Iterator[dict]], Iterator[tup
             yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
     return ordered.mapInArrow(run, schema)
+
+
+# --- The same result in DuckDB SQL, without any of the shortcuts above ------------------------------------------------
+
+CONVERSATION_DIGESTS = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS speaker, coalesce(text, '') AS said,
+        if(speaker = 'assistant', said, '') AS trained
+    FROM conversations
+)
+SELECT conv_id, count(*) AS n_turns,
+    sha256(string_agg(speaker || chr(10) || said || chr(10), '' ORDER BY turn, speaker, said)) AS turns_sha256,
+    sum(length(trained))::BIGINT AS loss_chars,
+    sha256(string_agg(trained, '' ORDER BY turn, speaker, said)) AS loss_sha256,
+    sum(length(regexp_replace(speaker || ' ' || said, '\\|<turn>|<says>|</turn>', '..', 'g'))
+        - length(' ') + length('<turn><says></turn>'))::BIGINT AS formatted_chars
+FROM turns GROUP BY conv_id"""

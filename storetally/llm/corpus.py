@@ -1,25 +1,19 @@
-"""What the corpus operators share on the Spark side: reading, identifying and sampling documents."""
+"""What the corpus operators share on the Spark side: identifying, labelling and sampling documents."""
 
 from collections.abc import Callable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from storetally.llm.text_blocks import in_blocks
-from storetally.sources.tables import table_path
 from storetally.storage.scratch import materialize
 
 BROADCAST_KEYS = 2_000_000
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet`` with the columns that it has."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def whole_text(text: Column | str = "text") -> Column:
     """The text as every operator sees it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

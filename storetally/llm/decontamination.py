@@ -11,7 +11,7 @@ from functools import reduce
 from itertools import groupby
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetally.llm.corpus import text_key, whole_text, without
@@ -24,6 +24,20 @@ SEPARATORS = "".join(character for character in map(chr, range(128)) if not char
 DOCUMENT = ["doc_id", "text_key"]
 
 
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's words are quoted from the benchmark, and from which items."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def plain_words(text: Column | str) -> Column:
     """The runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case."""
     spaced = string.ascii_lowercase + " " * len(SEPARATORS)
@@ -55,7 +69,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, unchanged."""
-    return without(docs, find_contamination(docs, benchmark, window, gram).where("contaminated"))
+    return without(docs, find_contamination(docs, benchmark, window, gram).where(F.col("contaminated")))
 
 
 @dataclass(frozen=True)
@@ -176,3 +190,35 @@ def _per_document(documents: DataFrame, occurrences: DataFrame) -> DataFrame:
         "item_ids",
         (F.size("hit") > 0).alias("contaminated"),
     )
+
+
+# --- The same result in DuckDB SQL, without any of the shortcuts above ------------------------------------------------
+
+PLAIN_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_CONTAMINATION = f"""
+WITH texts AS (
+    SELECT doc_id, {PLAIN_WORDS} AS words FROM documents
+), items AS (
+    SELECT item_id::TEXT AS item_id, {PLAIN_WORDS} AS words, least(len(words), 10) AS size FROM benchmark
+), windows AS (
+    SELECT DISTINCT item_id, size, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS passage
+    FROM items WHERE size > 0
+), passages AS (
+    SELECT doc_id,
+        unnest([{{'place': i, 'passage': words[i:i + size - 1]}} FOR i IN range(1, len(words) - size + 2)]) AS found
+    FROM texts, (SELECT DISTINCT size FROM windows)
+), hits AS (
+    SELECT doc_id, count(DISTINCT place) AS words, count(DISTINCT item_id) AS items,
+        string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS listed
+    FROM (
+        SELECT doc_id, item_id, unnest(range(found.place, found.place + size)) AS place
+        FROM passages JOIN windows ON found.passage = windows.passage
+    )
+    GROUP BY doc_id
+)
+SELECT doc_id, len(texts.words) AS n_words, coalesce(hits.words, 0) AS n_hit, coalesce(items, 0) AS n_items,
+    sha256(coalesce(listed, '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id)"""

@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetally.llm.corpus import per_text, whole_text
@@ -28,6 +28,16 @@ MAX_EM_STEPS, EM_TOLERANCE = 200, 1e-4
 FIELDS = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's languages, under a model that has not seen the quarter marked ``held_out``."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.to_json("languages").alias("languages")
+    )
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The probability of each n-gram bucket (rows) in each language (columns)."""

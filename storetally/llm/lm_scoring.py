@@ -15,10 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetally.llm.corpus import per_text, text_key, whole_text
+from storetally.llm.corpus import per_text, text_key, whole_text, with_label
 from storetally.llm.text_blocks import Ragged, folded_words, in_blocks, run_starts
 from storetally.storage.scratch import materialize
 
@@ -33,6 +33,13 @@ UNITS = 2**20
 COUNTING_BYTES = 2**23
 
 
+def document_cross_entropies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's loss under a model of the documents labelled good, less that under a model of all documents."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return score_contrast(docs, fit_contrast(with_label(docs, labels, "quality"), in_target=F.col("label")))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The hashes of the known words, most frequent first, and the number of ``halves`` that are counted apart.
@@ -95,7 +102,7 @@ def fit_contrast(
     in_background = F.lit(True) if in_background is None else in_background
     flags = (flag.eqNullSafe(True).alias(name) for flag, name in zip((in_target, in_background), MODELS))
     corpus = docs.select(whole_text().alias("text"), *flags)
-    vocabulary = Vocabulary(_frequent_words(corpus.where("target").select("text"), min_share), 1 + in_halves)
+    vocabulary = Vocabulary(_frequent_words(corpus.where(F.col("target")).select("text"), min_share), 1 + in_halves)
     counts = materialize(_pair_counts(corpus, vocabulary))
     totals, discounted = _context_totals(counts, vocabulary)
 
@@ -199,7 +206,8 @@ def _context_totals(counts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarr
     """By word and model: how often it is followed by any word, and the sum of those pairs' discounted counts."""
     discount = (F.col("pair") % vocabulary.size != ANY).cast("int")
     sums = (F.sum(F.greatest(F.col(name) - discount, F.lit(0))) for name in MODELS)
-    rows = counts.groupBy(discount, F.expr(f"pair div {vocabulary.size}")).agg(*sums).toArrow()
+    context = F.call_function("div", "pair", F.lit(vocabulary.size))
+    rows = counts.groupBy(discount, context).agg(*sums).toArrow()
     kind, word, *values = (column.to_numpy() for column in rows.columns)
     totals = np.zeros((2, vocabulary.halves * vocabulary.size, len(MODELS)), np.int64)
     totals[kind, word] = np.column_stack(values)

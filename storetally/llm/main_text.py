@@ -1,20 +1,503 @@
-"""Extracting the main text of web pages with wrappers that are inferred from all pages of each host."""
+"""Extracting the main text of web pages with wrappers that are inferred from all pages of each host.
 
-from collections.abc import Iterator
+A wrapper is a union-free regular expression over a page's block elements and the runs of text between them. The idea
+is that of Crescenzi, Mecca and Merialdo, "RoadRunner" (VLDB 2001): one page is a wrapper already, and aligning a
+wrapper with the next page generalises it just enough to cover both. Texts that differ become slots, an element that
+one side lacks becomes optional, and elements that differ in number or order become a repeated group. Two wrappers
+align in the same way, so each task can start on its own pages.
+
+The article is in the slots of the element where the varying, unlinked text gathers.
+"""
+
+import json
+import re
+import zlib
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import groupby
+from html import unescape
+from itertools import batched, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetally.llm.article_slots import article_text, weigh
 from storetally.llm.corpus import whole_text
-from storetally.llm.wrappers import Node, align, decode, encode, page_wrapper, pruned
 from storetally.scaling.joins import join_lookup
 from storetally.storage.scratch import materialize
 
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page."""
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
+    texts = extract_main_text(pages)
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+# --- A page's token stream --------------------------------------------------------------------------------------------
+
+# A comment, an element whose content is not shown as text, a tag with its attributes, or a declaration.
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(script|style|title|textarea|noscript|template|iframe|select|svg)(?=[\s/>])(?![^<>]*/>).*?(?:</\1\s*>|\Z)"
+    r"""|<(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?"""
+    r"|<[!?][^>]*>?",
+    re.IGNORECASE | re.DOTALL | re.ASCII,
+)
+NAMING_ATTRIBUTE = re.compile(r"""(?i)\s(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""")
+QUOTED = re.compile(r"'[^']*'|\"[^\"]*\"")
+HIDDEN_FLAG = re.compile(r"(?i)\shidden(?![^\s=])")
+HIDDEN_BY_VALUE = re.compile(r"""(?i)aria-hidden=["']?true|display\s*:\s*none""")
+# Eight significant digits are beyond Unicode already, and Python refuses to convert thousands of them.
+DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+# Elements that hold running text, and elements that divide a page into areas. All others are inline.
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | set("p ul ol li dl dt dd blockquote pre figure figcaption caption address summary".split())
+BOXES = set("div section article main table thead tbody tfoot tr td th center details fieldset hgroup form".split())
+CLUTTER_TAGS = set("nav header footer aside menu dialog button".split())
+BLOCKS = PROSE | BOXES | (CLUTTER_TAGS - {"button"})
+BREAKS, VOID = {"br", "hr"}, set("area base col embed img input link meta source track wbr html head body".split())
+# The open elements that a start tag ends, besides a paragraph.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
+ENDED_BY["tr"] = {"td", "th", "tr"}
+# Words in a class, id or role that name something other than the article.
+CLUTTER_WORDS = set(
+    """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies dialog disqus foot footer header masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo recommended related replies reply respond share side
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+)
+# Deeper elements are attached at this depth, as browsers do, which keeps their text.
+MAX_DEPTH = 64
+# Stands for the start tag of inline clutter that has no usable end tag, and so lasts until the next block.
+OPEN_CLUTTER = "#clutter"
+
+# The text before a tag, the slash of an end tag, the tag's name, and its attributes.
+Token = tuple[str, str | None, str | None, str | None]
+
+
+class Text(NamedTuple):
+    """A block of text with character references decoded and white space collapsed, and its place in the page."""
+
+    place: int
+    value: str
+    link_chars: int
+
+
+@dataclass(slots=True)
+class Element:
+    """A block element. ``label`` is its tag with the words of its class, or else of its id."""
+
+    tag: str
+    label: str
+    clutter: bool = False
+    children: list["Element | Text"] = field(default_factory=list)
+
+
+def parse_page(html: str) -> tuple[Element, list[Text]]:
+    """The page's root and all its texts in order. Unclosed, stray and cut-off tags are tolerated."""
+    stack, opened = [Element("html", "html")], Counter()
+    texts, pieces, link_chars, in_link, muted = [], [], 0, False, False
+    for text, closing, tag, attributes in _without_inline_clutter(_tokens(html)):
+        if text and not muted:
+            pieces.append(unescape(DECIMAL_REFERENCE.sub(r"&#\1", text)))
+            link_chars += len(text) * in_link
+        if tag not in BLOCKS and tag not in BREAKS:
+            if tag == "a":
+                in_link = not closing and "href" in attributes.lower()
+            muted = muted or tag == OPEN_CLUTTER
+            continue
+
+        if pieces and (value := " ".join("".join(pieces).split())):
+            texts.append(Text(len(texts), value, min(link_chars, len(value))))
+            stack[-1].children.append(texts[-1])
+        pieces, link_chars, muted = [], 0, False
+        if closing and opened[tag]:
+            in_link, remaining = False, opened[tag] - 1
+            while opened[tag] > remaining:
+                opened[stack.pop().tag] -= 1
+        elif not closing and tag in BLOCKS:
+            while stack[-1].tag == "p" or stack[-1].tag in ENDED_BY.get(tag, ()):
+                opened[stack.pop().tag] -= 1
+            element = _describe(tag, attributes)
+            stack[min(len(stack), MAX_DEPTH) - 1].children.append(element)
+            stack.append(element)
+            opened[tag] += 1
+    return stack[0], texts
+
+
+def _tokens(html: str) -> Iterator[Token]:
+    """The page's tags in lower case, and a last line break. Comments, scripts and the like are tags without a name."""
+    parts = batched([*TOKEN.split(html), None, "", "br", ""], TOKEN.groups + 1)
+    return ((text, closing, tag and tag.lower(), attributes) for text, _, closing, tag, attributes in parts)
+
+
+def _without_inline_clutter(tokens: Iterator[Token]) -> list[Token]:
+    """Cut out the inline and custom elements that are named as clutter, with all that they hold.
+
+    One around a headline or the article is only a frame. Inside code, names like "comment" are syntax colours.
+    """
+    kept, starts, in_code, last_landmark = [], defaultdict(list), False, -1
+    for text, closing, tag, attributes in tokens:
+        if tag in ("pre", "code"):
+            in_code = not closing
+        elif tag in ("h1", "article", "main"):
+            last_landmark = len(kept)
+        elif tag and not (tag in BLOCKS or tag in BREAKS or tag in VOID or attributes.endswith("/")):
+            if closing:
+                start = starts[tag].pop() if starts[tag] else -1
+                if last_landmark < start < len(kept) and kept[start][2] == OPEN_CLUTTER:
+                    text = kept[start][0]
+                    del kept[start:]
+            elif not in_code and _describe(tag, attributes).clutter:
+                starts[tag].append(len(kept))
+                tag = OPEN_CLUTTER
+            elif starts[tag]:
+                starts[tag].append(-1)
+        kept.append((text, closing, tag, attributes))
+    return kept
+
+
+def _describe(tag: str, attributes: str) -> Element:
+    clutter = tag in CLUTTER_TAGS or tag == "form"
+    if not attributes:
+        return Element(tag, tag, clutter)
+    words = {}
+    for name, *values in NAMING_ATTRIBUTE.findall(attributes):
+        # A name like "has-sidebar" or "tag-social" describes the page rather than the element.
+        own = re.sub(r"\b(?:has|with|no|tag|category)[-_]\S+", "", "".join(values))
+        words[name.lower()] = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", own)]
+    if tag in HEADINGS:
+        # A heading's id is made from its own words, as in "related-work".
+        words.pop("id", None)
+    named = any(not CLUTTER_WORDS.isdisjoint(found) for found in words.values())
+    hidden = HIDDEN_BY_VALUE.search(attributes) or HIDDEN_FLAG.search(QUOTED.sub("", attributes))
+    label = ".".join([tag, *(words.get("class") or words.get("id", ()))])
+    return Element(tag, label, clutter or named or bool(hidden))
+
+
+# --- Aligning pages into wrappers -------------------------------------------------------------------------------------
+
+TEXT = "#text"
+# A text belongs to the template once it has stood in its slot on all pages, among them this many different ones.
+WITNESSES = 4
+# Up to this many unnamed sibling boxes are told apart by position; more of them are a repetition.
+MAX_NUMBERED = 6
+
+
+class Slot(NamedTuple):
+    """What the pages held at one place.
+
+    ``fixed`` are the (checksum, length) of the texts that every one of them had there, and ``witnesses`` identify a few
+    of those pages. ``texts`` is filled only in the wrapper of a single page.
+    """
+
+    chars: int
+    link_chars: int
+    fixed: frozenset[tuple[int, int]]
+    witnesses: frozenset[int]
+    texts: Sequence[Text] = ()
+
+    @property
+    def template(self) -> frozenset[tuple[int, int]]:
+        """The texts that stay the same while the pages differ; copies of one page are no evidence of that."""
+        return self.fixed if len(self.witnesses) >= WITNESSES else frozenset()
+
+
+class Node(NamedTuple):
+    """An element with the groups between its tags, or a text slot. Siblings differ in ``kind``."""
+
+    kind: str
+    tag: str
+    clutter: bool
+    pages: int
+    body: tuple["Group", ...]
+    slot: Slot | None
+
+    def children(self) -> Iterator["Node"]:
+        return (node for group in self.body for node in group.nodes)
+
+    def descendants(self) -> Iterator["Node"]:
+        yield self
+        for child in self.children():
+            yield from child.descendants()
+
+    def __str__(self) -> str:
+        return TEXT if self.slot else f"<{self.tag}>{''.join(map(str, self.body))}</{self.tag}>"
+
+
+class Group(NamedTuple):
+    """One node, or several optional ones that repeat together and so may come in any order."""
+
+    nodes: tuple[Node, ...]
+    optional: bool
+    repeated: bool
+
+    def __str__(self) -> str:
+        inner = "".join(f"({node})?" for node in self.nodes) if len(self.nodes) > 1 else str(self.nodes[0])
+        suffix = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
+        return f"({inner}){suffix}" if suffix else inner
+
+
+def text_mark(text: Text) -> tuple[int, int]:
+    """How a wrapper remembers a text."""
+    return zlib.crc32(text.value.encode()), len(text.value)
+
+
+def page_wrapper(html: str) -> Node:
+    """The wrapper of a single page, in which siblings of one kind are already a repeated group."""
+    root, texts = parse_page(html)
+    longest = max(texts, key=lambda text: len(text.value), default=Text(0, "", 0))
+    return _fold("html", [root], frozenset(text_mark(longest)[:1]))
+
+
+def align(one: Node, other: Node) -> Node:
+    """A wrapper that matches all pages that either of two matches."""
+    if one.slot:
+        left, right = one.slot, other.slot
+        witnesses = frozenset(sorted(left.witnesses | right.witnesses)[:WITNESSES])
+        slot = Slot(left.chars + right.chars, left.link_chars + right.link_chars, left.fixed & right.fixed, witnesses)
+        return Node(*one[:3], one.pages + other.pages, (), slot)
+    return Node(*one[:3], one.pages + other.pages, tuple(_align_bodies(one.body, other.body)), None)
+
+
+def pruned(wrapper: Node, max_nodes: int) -> Node:
+    """The wrapper without the elements that the fewest pages have. Such pages supply them again when they are read."""
+    pages = sorted((node.pages for node in wrapper.descendants()), reverse=True)
+    if len(pages) <= max_nodes:
+        return wrapper
+
+    def prune(node: Node) -> Node:
+        kept = ([prune(child) for child in group.nodes if child.pages > pages[max_nodes]] for group in node.body)
+        return node._replace(body=tuple(group._replace(nodes=tuple(n)) for group, n in zip(node.body, kept) if n))
+
+    return prune(wrapper)
+
+
+def encode(wrapper: Node) -> bytes:
+    """The wrapper as compressed JSON, without any page's text."""
+
+    def plain(node: Node) -> list:
+        body = [[list(map(plain, group.nodes)), *group[1:]] for group in node.body]
+        return [*node[:4], body, node.slot and [*node.slot[:2], sorted(node.slot.fixed), sorted(node.slot.witnesses)]]
+
+    return zlib.compress(json.dumps(plain(wrapper)).encode())
+
+
+def decode(encoded: bytes) -> Node:
+    """The wrapper that :func:`encode` stored."""
+
+    def restore(plain: list) -> Node:
+        *head, body, slot = plain
+        groups = tuple(Group(tuple(map(restore, nodes)), *flags) for nodes, *flags in body)
+        return Node(*head, groups, slot and Slot(*slot[:2], frozenset(map(tuple, slot[2])), frozenset(slot[3])))
+
+    return restore(json.loads(zlib.decompress(encoded)))
+
+
+def _fold(kind: str, items: list[Element] | list[Text], witness: frozenset[int]) -> Node:
+    """One node for all of a page's items of one kind at one place."""
+    if kind == TEXT:
+        chars, link_chars = sum(len(text.value) for text in items), sum(text.link_chars for text in items)
+        return Node(TEXT, TEXT, False, 1, (), Slot(chars, link_chars, frozenset(map(text_mark, items)), witness, items))
+
+    members, sequences = {}, {}
+    for element in items:
+        kinds = _kinds(element)
+        sequences[kinds] = None
+        for child_kind, child in zip(kinds, element.children):
+            members.setdefault(child_kind, []).append(child)
+    nodes = {child_kind: _fold(child_kind, children, witness) for child_kind, children in members.items()}
+
+    body, *others = (tuple(_squares(kinds, nodes)) for kinds in sequences)
+    for other in others:
+        body = tuple(_align_bodies(body, other))
+    return Node(kind, items[0].tag, items[0].clutter, 1, body, None)
+
+
+def _kinds(parent: Element) -> tuple[str, ...]:
+    kinds = [TEXT if isinstance(child, Text) else child.label + "!" * child.clutter for child in parent.children]
+    for unnamed in ("div", "td"):
+        if 0 < kinds.count(unnamed) <= MAX_NUMBERED:
+            numbers = iter(range(MAX_NUMBERED))
+            kinds = [f"{kind}:{next(numbers)}" if kind == unnamed else kind for kind in kinds]
+    return tuple(kinds)
+
+
+def _squares(kinds: Sequence[str], nodes: dict[str, Node]) -> Iterator[Group]:
+    """Whatever lies between the first and last sibling of a kind repeats together."""
+    last, start, end = {kind: at for at, kind in enumerate(kinds)}, 0, 0
+    for at, kind in enumerate(kinds):
+        end = max(end, last[kind])
+        if at == end:
+            yield Group(tuple(nodes[name] for name in dict.fromkeys(kinds[start : end + 1])), False, end > start)
+            start = at + 1
+
+
+def _align_bodies(left: Sequence[Group], right: Sequence[Group]) -> Iterator[Group]:
+    in_left = {node.kind: at for at, group in enumerate(left) for node in group.nodes}
+    in_right = {node.kind: at for at, group in enumerate(right) for node in group.nodes}
+
+    def reach(groups: Sequence[Group], places: dict[str, int]) -> int:
+        return 1 + max(places.get(node.kind, -1) for group in groups for node in group.nodes)
+
+    i = j = 0
+    while i < len(left) or j < len(right):
+        if i < len(left) and not reach(left[i : i + 1], in_right):
+            yield left[i]._replace(optional=True)
+            i += 1
+        elif not reach(right[j : j + 1], in_left):
+            yield right[j]._replace(optional=True)
+            j += 1
+        else:
+            # Take groups from both sides until no kind among them occurs later.
+            end_i, end_j = i + 1, j
+            while (further := reach(left[i:end_i], in_right)) > end_j:
+                end_i, end_j = reach(right[j:further], in_left), further
+            yield _fuse(left[i:end_i], right[j:end_j])
+            i, j = end_i, end_j
+
+
+def _fuse(left: Sequence[Group], right: Sequence[Group]) -> Group:
+    nodes = {node.kind: node for group in left for node in group.nodes}
+    for node in (node for group in right for node in group.nodes):
+        # Within one page both sides hold the very same node, which must not be counted twice.
+        if nodes.setdefault(node.kind, node) is not node:
+            nodes[node.kind] = align(nodes[node.kind], node)
+    optional = any(all(group.optional or len(group.nodes) > 1 for group in side) for side in (left, right))
+    return Group(tuple(nodes.values()), optional, len(nodes) > 1 or left[0].repeated or right[0].repeated)
+
+
+# --- The slots that hold the article ----------------------------------------------------------------------------------
+
+LANDMARKS = ("article", "main")
+# Tags that make a repeated element a section of the article rather than a record such as a comment or a teaser.
+SECTION_TAGS = ("h1", "h2", "h3", "ul", "ol", "pre", "table")
+# Text counts this many times more near a landmark or a headline, and this many times less in a list of records.
+EMPHASIS, SUBHEADING_EMPHASIS = 8, 3
+# An element is the way to the article if it outweighs all its siblings together this many times.
+DOMINANCE = 2
+LINK_LIST_SHARE = 0.7
+# Up to this much text beside a headline is a byline or a motto rather than an article.
+BYLINE_CHARS = 120
+
+
+class Area(NamedTuple):
+    """What a wrapper says about one of its nodes, over all pages that have it. Characters are means per page.
+
+    ``weight`` is the text that is neither template nor link nor clutter, and ``tags`` are the elements around it.
+    """
+
+    chars: float
+    link_chars: float
+    weight: float
+    tags: frozenset[str]
+    template: frozenset[tuple[int, int]]
+    has_template: bool
+    children: dict[str, "Area"]
+    repeated: bool = False
+
+    @property
+    def is_marked(self) -> bool:
+        """Whether a headline or a landmark says that the article is here."""
+        return not self.tags.isdisjoint(("h1", *LANDMARKS))
+
+    @property
+    def pull(self) -> float:
+        heading = EMPHASIS if "h1" in self.tags else SUBHEADING_EMPHASIS if "h2" in self.tags else 1
+        return self.weight * heading * (1 if self.tags.isdisjoint(LANDMARKS) else EMPHASIS)
+
+
+def weigh(node: Node) -> Area:
+    """The areas of a wrapper's nodes."""
+    if node.slot:
+        chars, link_chars = node.slot.chars / node.pages, node.slot.link_chars / node.pages
+        template = node.slot.template
+        weight = max(chars - link_chars - sum(length for _, length in template), 0)
+        return Area(chars, link_chars, weight, frozenset(), template, bool(template), {})
+
+    children, tags, has_template = {}, set(), False
+    chars = link_chars = weight = 0.0
+    for group in node.body:
+        for child in group.nodes:
+            area = children[child.kind] = _in_repetition(child, weigh(child)) if group.repeated else weigh(child)
+            if not _is_clutter(child, area):
+                present = child.pages / node.pages
+                chars += area.chars * present
+                link_chars += area.link_chars * present
+                weight += area.weight * present
+                tags, has_template = tags | area.tags, has_template or area.has_template
+    if weight or tags:
+        tags.add(node.tag)
+    return Area(chars, link_chars, weight * (node.tag != "h1"), frozenset(tags), frozenset(), has_template, children)
+
+
+def article_text(page: Node, site: Area) -> str:
+    """The texts that a page has in its site's article slots, in page order, one per line."""
+    return "\n".join(text.value for text in sorted(_find(page, site)))
+
+
+def _in_repetition(node: Node, area: Area) -> Area:
+    is_record = node.tag in ("div", "li", "article") and len(area.children) > 1 and area.tags.isdisjoint(SECTION_TAGS)
+    if is_record:
+        area = area._replace(weight=area.weight / EMPHASIS, tags=area.tags.difference(LANDMARKS))
+    return area._replace(repeated=True)
+
+
+def _find(node: Node, area: Area) -> Iterator[Text]:
+    """Go down from the root for as long as one box dominates, then take everything."""
+    parts = _matched(node, area)
+    boxes = [(child, known) for child, known in parts if child.tag in BOXES]
+    best, inner = max(boxes, key=lambda box: box[1].pull, default=(None, None))
+    dominant = best and inner.pull > DOMINANCE * sum(known.pull for child, known in parts if child is not best)
+    headed = any(child.tag == "h1" and known.is_marked for child, known in parts)
+    is_root = node.tag == "html"
+    if node.tag == "article" or not dominant or (not inner.is_marked and (inner.repeated or (headed and not is_root))):
+        yield from _take(node, area)
+        return
+
+    yield from _find(best, inner)
+    # The headline, and running text beside an unmarked box, belong to the article as well.
+    for child, known in parts:
+        is_lead = child.tag not in BOXES and not inner.is_marked and (headed or not is_root)
+        if is_lead or "h1" in known.tags - inner.tags:
+            yield from _take_part(child, known, area)
+
+
+def _take(node: Node, area: Area) -> Iterator[Text]:
+    if node.slot:
+        yield from (text for text in node.slot.texts if not area.template or text_mark(text) not in area.template)
+    for child, known in _matched(node, area):
+        yield from _take_part(child, known, area)
+
+
+def _take_part(node: Node, area: Area, parent: Area) -> Iterator[Text]:
+    """Leave out link lists, and minor insets that are lists of records or stand under a caption of the template."""
+    if (node.tag in BOXES or node.tag in ("ul", "ol")) and "h1" not in area.tags:
+        is_inset = area.weight * EMPHASIS <= area.chars or (area.has_template and node.tag == "div")
+        if area.link_chars > LINK_LIST_SHARE * area.chars or (is_inset and 2 * area.weight < parent.weight):
+            return
+    yield from _take(node, area)
+
+
+def _matched(node: Node, area: Area) -> list[tuple[Node, Area]]:
+    """A page's elements with their site's areas. An element that the site's wrapper lacks speaks for itself."""
+    parts = ((child, area.children.get(child.kind) or weigh(child)) for child in node.children())
+    return [(child, known) for child, known in parts if not _is_clutter(child, known)]
+
+
+def _is_clutter(node: Node, area: Area) -> bool:
+    """A form or an ill-named box around the article itself is only its frame."""
+    headed_text = "h1" in area.tags and ("article" in area.tags or area.weight > BYLINE_CHARS)
+    return node.clutter and (node.tag in CLUTTER_TAGS or not (headed_text or "main" in area.tags))
+
+
+# --- A wrapper per host, applied to each of its pages -----------------------------------------------------------------
+
 WRAPPERS = "host string, wrapper binary"
 # A host's partial wrappers are first merged in this many lanes, so no task gets one from every other task.
 LANES = 32

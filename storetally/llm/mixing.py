@@ -1,20 +1,20 @@
 """Mixing sources to target weights, where a document may belong to several sources."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict, deque
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from storetally.llm.corpus import same_document, text_key, whole_text
-from storetally.llm.quota_flow import Pattern, Source, route_words, source_targets
 from storetally.storage.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,10 +22,23 @@ WORD = r"[^\x20\x09-\x0D]+"
 LOT_SIZE = 512
 # Documents are repeated evenly as long as that misses a lot's words by no more than this share.
 TOLERANCE = 0.01
+# The weights that sources get in turn, where none are given by name.
+WEIGHT_CYCLE = (1, 2, 3)
 
+Source = str | None
+# The sources that a document belongs to.
+Pattern = tuple[Source, ...]
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
 
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes from each document, beside its source's target."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    mix = plan_mix(docs, repeating_weights(*WEIGHT_CYCLE))
+    rows = mix.documents.join(F.broadcast(mix.quotas), F.col("sources")[0].eqNullSafe(F.col("source")))
+    return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
 @dataclass(frozen=True)
 class Mix:
     """What a mix takes.
@@ -192,3 +205,69 @@ def _first_fit(offered: list[_Copy], need: int) -> list[_Copy]:
             chosen.append(copy)
             need -= copy.size
     return chosen
+
+
+# --- Dividing the word budget: per source, not per document -----------------------------------------------------------
+
+# The convex cost of repeating a pattern is approximated by this many straight pieces per pass over it.
+PIECES_PER_PASS = 8
+
+
+def source_targets(weights: Mapping[Source, float], limits: Mapping[Source, int], total: float) -> dict[Source, float]:
+    """Share the total by weight. A target stops at its limit, and the excess is shared among the others alike."""
+    targets = dict.fromkeys(weights, 0.0)
+    exact = {source: Fraction(weight) for source, weight in weights.items() if weight > 0}
+    left, open_weight = Fraction(total), sum(exact.values())
+    for source in sorted(exact, key=lambda source: limits[source] / exact[source]):
+        target = min(left * exact[source] / open_weight, limits[source])
+        targets[source], left, open_weight = float(target), left - target, open_weight - exact[source]
+    return targets
+
+
+def route_words(
+    sizes: Mapping[Pattern, int], quotas: Mapping[Source, int], max_repeats: int
+) -> dict[Pattern, dict[Source, int]]:
+    """The words that each pattern gives each of its sources: a maximum flow of minimum cost.
+
+    Taking ``f`` words from a pattern of ``n`` costs ``f * f / n``, so every further pass is dearer than the last, and
+    ``f`` stops at ``max_repeats * n``. That curve becomes parallel arcs into the pattern, of rising cost. No other arc
+    costs anything, so augmenting from these arcs in order of cost is the method of successive shortest paths.
+    """
+    needs = dict(quotas)
+    supplies: dict[Source, dict[Pattern, int]] = defaultdict(lambda: defaultdict(int))
+    blocked: set[Pattern] = set()
+    for piece in range(max_repeats * PIECES_PER_PASS):
+        for pattern, size in sizes.items():
+            capacity = size * (piece + 1) // PIECES_PER_PASS - size * piece // PIECES_PER_PASS
+            while capacity and pattern not in blocked:
+                capacity -= _augment(pattern, capacity, needs, supplies, blocked)
+    return {pattern: {source: supplies[source][pattern] for source in pattern} for pattern in sizes}
+
+
+def _augment(
+    start: Pattern,
+    capacity: int,
+    needs: dict[Source, int],
+    supplies: dict[Source, dict[Pattern, int]],
+    blocked: set[Pattern],
+) -> int:
+    """Send words to a source in need, through full sources whose other suppliers can turn elsewhere."""
+    paths, seen, reached = deque([(start, [], [])]), {start}, set()
+    while paths:
+        pattern, raised, lowered = paths.popleft()
+        for source in pattern:
+            if needs[source]:
+                amount = min(capacity, needs[source], *(supplies[full][supplier] for full, supplier in lowered))
+                needs[source] -= amount
+                for arcs, change in (([*raised, (source, pattern)], amount), (lowered, -amount)):
+                    for taker, supplier in arcs:
+                        supplies[taker][supplier] += change
+                return amount
+        for source in (source for source in pattern if source not in reached):
+            reached.add(source)
+            for supplier, words in supplies[source].items():
+                if words and supplier not in seen and supplier not in blocked:
+                    seen.add(supplier)
+                    paths.append((supplier, [*raised, (source, pattern)], [*lowered, (source, supplier)]))
+    blocked |= seen
+    return 0

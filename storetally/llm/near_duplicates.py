@@ -1,5 +1,9 @@
 """Classes of near-duplicate documents, without ever pairing up all members of a bucket.
 
+A shingle weighs as often as it occurs. Two texts agree in a register of their signatures with a chance equal to their
+probability Jaccard similarity, which is the ordinary Jaccard similarity when no shingle repeats. See Ertl,
+"ProbMinHash" (IEEE TKDE 2022), and Moulton and Jiang, "Maximally consistent sampling" (ICDM 2018).
+
 Bands of ProbMinHash signatures put similar texts into common buckets. Links are then verified in three steps, each
 on what the one before left open:
 
@@ -18,12 +22,11 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storetally.llm.corpus import broadcast_if_few, per_text, text_key, whole_text
-from storetally.llm.probminhash import probability_jaccard, signatures, weighted_shingles
-from storetally.llm.text_blocks import Ragged, scramble
+from storetally.llm.text_blocks import BASE, Ragged, folded_words, scramble, word_windows
 from storetally.scaling.components import connected_components
 from storetally.scaling.joins import join_lookup
 from storetally.storage.scratch import materialize
@@ -36,6 +39,12 @@ STANDARD_ERRORS = 5
 LINKS_PER_TASK, BATCHES_PER_MERGE = 500_000, 100
 
 
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one of them to keep."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return duplicate_classes(docs).drop("text_key")
+
+
 @dataclass(frozen=True)
 class Similarity:
     """When two texts are near duplicates, and how their signatures are banded.
@@ -141,7 +150,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each class of :func:`duplicate_classes`, unchanged."""
     id_key = F.xxhash64("doc_id").alias("id_key")
-    kept = materialize(duplicate_classes(docs, similarity).where("kept").select(id_key, "text_key"))
+    kept = materialize(duplicate_classes(docs, similarity).where(F.col("kept")).select(id_key, "text_key"))
     rows = docs.select(id_key, text_key().alias("text_key"), F.struct("*").alias("row"))
     return rows.join(kept, kept.columns, "left_semi").dropDuplicates(kept.columns).select("row.*")
 
@@ -245,7 +254,8 @@ def _open_groups(entries: DataFrame, classes: _Classes, similarity: Similarity)
     entries = classes.labelled(entries.select("shingle", "text_key", "profile"))
     slack = _slack(F.col("profile"), F.col("profile.left"))
     leader = F.min(F.struct(slack.alias("slack"), "text_key", "label", "profile")).alias("leader")
-    groups = materialize(entries.groupBy("shingle").agg(leader, _several_classes()).where("several").drop("several"))
+    groups = entries.groupBy("shingle").agg(leader, _several_classes())
+    groups = materialize(groups.where(F.col("several")).drop("several"))
     hopeful = 1 + slack + F.col("leader.slack") <= 1 / similarity.threshold + ROUNDING
     return materialize(entries.join(groups, "shingle").where(hopeful))
 
@@ -291,3 +301,63 @@ def _name_classes(rows: DataFrame, labels: DataFrame) -> DataFrame:
         F.coalesce("rows", F.lit(1)).alias("class_size"),
         (first == order).alias("kept"),
     )
+
+
+# --- Signatures and exact similarity, inside a task -------------------------------------------------------------------
+
+
+def weighted_shingles(texts: pa.Array, length: int) -> tuple[Ragged, np.ndarray]:
+    """Each text's distinct lower-case shingles as sorted hashes, and their weights. A short text is one shingle."""
+    words = folded_words(texts)
+    hashes, wanted = word_windows(words, length)
+    wanted[words.bounds[:-1][words.sizes > 0]] = True
+    starts = np.flatnonzero(wanted)
+    return Ragged(hashes[starts], np.searchsorted(starts, words.bounds)).tally()
+
+
+def signatures(shingles: Ragged, weights: np.ndarray, registers: int) -> np.ndarray:
+    """For each text and register, the shingle that arrives there first; all zero for a text without shingles.
+
+    Every shingle sends arrivals to random registers as a Poisson process, seeded by the shingle, with its weight as
+    the rate. It stops once it is later than all of its text's registers, which for most is after a single arrival.
+    """
+    texts = len(shingles.sizes)
+    earliest, winners = np.full(texts * registers, np.inf), np.zeros(texts * registers, np.uint64)
+    elements, owners, clocks = shingles.values, shingles.owners, np.zeros(len(weights))
+    drawn = 0
+    while len(elements):
+        # The few shingles of a tiny text need many arrivals each, so the draws per pass grow.
+        count = drawn // 3 + 1
+        bits = scramble(elements + np.uint64(BASE) * np.arange(drawn + 1, drawn + count + 1, dtype=np.uint64)[:, None])
+        waits = -np.log(((bits >> np.uint64(24)) + 0.5) / 2**40)
+        waits[0] += clocks
+        elapsed = np.cumsum(waits, axis=0) if count > 1 else waits
+        times = elapsed / weights
+        slots = owners * registers + ((bits.view(np.int64) & 0xFFFFFF) * registers >> 24)
+
+        np.minimum.at(earliest, slots.ravel(), times.ravel())
+        leading = np.nonzero(times == earliest[slots])
+        winners[slots[leading]] = elements[leading[1]]
+        going = np.flatnonzero(times[-1] < earliest.reshape(texts, registers).max(axis=1)[owners])
+        elements, owners, weights, clocks = elements[going], owners[going], weights[going], elapsed[-1][going]
+        drawn += count
+    return winners.reshape(texts, registers)
+
+
+def probability_jaccard(
+    left: np.ndarray, left_weights: np.ndarray, right: np.ndarray, right_weights: np.ndarray
+) -> float:
+    """The exact similarity of two sorted sets of shingles; two empty ones are equal.
+
+    It is the sum over shared shingles ``i`` of ``1 / sum_j max(x_j / x_i, y_j / y_i)``. Ordered by ``x / y``, each
+    inner sum splits into a running total of ``y`` up to ``i`` and the rest of ``x``.
+    """
+    if not len(left) or not len(right):
+        return float(len(left) == len(right))
+    places = np.minimum(np.searchsorted(right, left), len(right) - 1)
+    shared = right[places] == left
+    x, y = left_weights[shared], right_weights[places[shared]]
+    order = np.argsort(x / y, kind="stable")
+    x, y = x[order], y[order]
+    inner = (left_weights.sum() - np.cumsum(x)) / x + (right_weights.sum() - y.sum() + np.cumsum(y)) / y
+    return float((1 / inner).sum())

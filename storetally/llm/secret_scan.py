@@ -1,23 +1,243 @@
-"""Finding and redacting credentials: fixed rules for the certain ones, and a trained network for the rest."""
+"""Finding and redacting credentials: fixed rules for the certain ones, and a trained network for the rest.
 
-from collections.abc import Sequence
+Patterns say where secrets certainly are and where they might be; positions are code points, ends exclusive. A
+character convolutional network then reads each whole candidate and the text on either side of it.
+
+The network learns from findings: rows of ``left``, ``value`` and ``right`` text and whether it ``is_secret``. Where no
+reviewed ones exist, rules label some of the corpus's own candidates. Random credentials and harmless look-alikes, set
+into the corpus's prose, supply the kinds that it lacks. None of those credentials is real.
+"""
+
+import re
+import string
+import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
+from random import Random
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetally.llm.calibration import ScoreHistogram
-from storetally.llm.corpus import per_text, seeded_sample, whole_text
-from storetally.llm.secret_findings import planted_findings, rule_findings
-from storetally.llm.secret_network import SecretNetwork
-from storetally.llm.secret_patterns import ANY_SIGN, Candidate, Span, candidate_spans, rule_spans, uncovered
-from storetally.llm.training import sigmoid
+from storetally.llm.corpus import per_text, seeded_sample, text_key, whole_text
+from storetally.llm.text_blocks import Ragged
+from storetally.llm.training import ScoreHistogram, Weights, descend, sigmoid
 from storetally.storage.scratch import materialize
 
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the fixed rules find."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return scan_secrets(docs, bootstrap_secret_model(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
+        F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+# --- Certain secrets and candidates -----------------------------------------------------------------------------------
+
+# For each kind of certain secret: its pattern, whose last group (or whole match) is the secret, and its least length.
+RULES = {
+    "assign": (re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""), 6),
+    "access": (re.compile(r"AKIA[A-Z0-9]{16,}"), 20),
+    "hex": (re.compile(r"[0-9a-f]{24,}"), 24),
+}
+
+# Candidates: long tokens with a digit or a change of case, values given to suggestive names, and passwords in URLs.
+# A token is tried only from its first character; otherwise a ruled line would cost the square of its length.
+LONG_TOKEN = re.compile(r"(?a)(?<![\w+/.-])[\w+/.-]{9,}[\w+/]={0,2}")
+NOT_A_WORD = re.compile(r"[0-9]|[a-z][A-Z]")
+NAMED_VALUE = re.compile(
+    r"""(?ai)(?:pass(?:phrase|w(?:or)?d)?|pwd|secret|token|key|auth)["']? *[:=] *["']?([^\s"',;]{6,})"""
+)
+URL_PASSWORD = re.compile(r"://[^\s:/@]*:([^\s/@]{4,})@")
+
+# Whatever the patterns above can match holds one of these, so other texts need no closer look.
+ANY_SIGN = r"[0-9:=]|[a-z][A-Z]|AKIA|[a-f]{24}"
+
+# Shapes of candidates that are no credentials: numbers, dates, addresses and versions; UUIDs; words and numbers joined.
+HARMLESS = re.compile(
+    r"[\d+/._-]+|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|/*(?:(?:[A-Za-z]+\d?|\d+)[/._-]+)+(?:[A-Za-z]+|\d+)"
+)
+
+LEFT_CONTEXT, RIGHT_CONTEXT = 24, 12
+
+
+class Span(NamedTuple):
+    kind: str
+    start: int
+    end: int
+
+
+class Candidate(NamedTuple):
+    """A possible secret with the characters around it."""
+
+    left: str
+    value: str
+    right: str
+
+    @classmethod
+    def at(cls, text: str, start: int, end: int) -> "Candidate":
+        return cls(text[max(start - LEFT_CONTEXT, 0) : start], text[start:end], text[end : end + RIGHT_CONTEXT])
+
+
+def rule_spans(text: str) -> list[Span]:
+    """The certain secrets by start and then kind. Matches of one kind never overlap."""
+    found = (
+        Span(kind, *match.span(pattern.groups))
+        for kind, (pattern, least) in RULES.items()
+        for match in pattern.finditer(text)
+        if len(match[pattern.groups]) >= least
+    )
+    return sorted(found, key=lambda span: span.start)
+
+
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """The distinct (start, end) of all possible secrets, in order."""
+    spans = {match.span() for match in LONG_TOKEN.finditer(text) if NOT_A_WORD.search(match[0])}
+    spans.update(match.span(1) for pattern in (NAMED_VALUE, URL_PASSWORD) for match in pattern.finditer(text))
+    return sorted(spans)
+
+
+def uncovered(spans: list[tuple[int, int]], certain: list[Span]) -> list[tuple[int, int]]:
+    """The spans that lie within no certain one. Both lists are ordered by start."""
+    others, reach, waiting = [], 0, certain[::-1]
+    for start, end in spans:
+        while waiting and waiting[-1].start <= start:
+            reach = max(reach, waiting.pop().end)
+        if end > reach:
+            others.append((start, end))
+    return others
+
+
+# --- The character network --------------------------------------------------------------------------------------------
+
+# Character codes: ASCII as it is, one code for all other characters, and one that opens each part of a candidate.
+BEYOND_ASCII, OPENING = 128, 129
+PARTS = len(Candidate._fields)
+EMBEDDING, WIDTH, FILTERS, HIDDEN = 12, 5, 40, 32
+BATCH_ROWS, LEARNING_RATE = 48, 0.01
+# Characters convolved at a time, which bounds memory however long a candidate is.
+STRIDE = 2**15
+
+
+@dataclass(frozen=True)
+class SecretNetwork:
+    """Embedding, convolution and ReLU; the maximum and mean of each filter over each part; then two dense layers."""
+
+    weights: Weights
+
+    @classmethod
+    def train(cls, examples: Sequence[Candidate], labels: np.ndarray, steps: int, seed: int) -> "SecretNetwork":
+        """Minimise the logistic loss on seeded batches."""
+        random = np.random.default_rng(seed)
+        network = cls(_initial_weights(random))
+
+        def gradients() -> Weights:
+            batch = random.integers(len(examples), size=BATCH_ROWS)
+            return network.gradients([examples[row] for row in batch], labels[batch])
+
+        descend(network.weights, gradients, steps, LEARNING_RATE)
+        return network
+
+    def logits(self, candidates: Sequence[Candidate]) -> np.ndarray:
+        """Higher for likelier secrets. A candidate's score does not depend on the others."""
+        parts = _encode(candidates)
+        peaks, sums = np.zeros((2, len(parts.sizes), FILTERS), np.float32)
+        for start in range(0, len(parts.values), STRIDE):
+            end = min(start + STRIDE, len(parts.values))
+            responses = self._convolve(_windows(parts, start, end))[1]
+            touched = slice(np.searchsorted(parts.bounds, start, "right") - 1, np.searchsorted(parts.bounds, end))
+            firsts = np.maximum(parts.bounds[touched] - start, 0)
+            peaks[touched] = np.maximum(peaks[touched], np.maximum.reduceat(responses, firsts))
+            sums[touched] += np.add.reduceat(responses, firsts)
+        return self._decide(peaks, sums, parts.sizes)[2]
+
+    def gradients(self, candidates: Sequence[Candidate], labels: np.ndarray) -> Weights:
+        """The gradient of the candidates' mean logistic loss."""
+        weights, parts = self.weights, _encode(candidates)
+        codes = _windows(parts, 0, len(parts.values))
+        inputs, responses = self._convolve(codes)
+        peaks, sums = (pool.reduceat(responses, parts.bounds[:-1]) for pool in (np.maximum, np.add))
+        pooled, hidden, logits = self._decide(peaks, sums, parts.sizes)
+
+        by_logit = ((sigmoid(logits) - labels) / len(labels)).astype(logits.dtype)
+        by_hidden = np.outer(by_logit, weights["output"]) * (hidden > 0)
+        by_pooled, owners = (by_hidden @ weights["dense"].T).reshape(len(peaks), -1), parts.owners
+        by_peak, by_sum = by_pooled[:, :FILTERS], by_pooled[:, FILTERS:-1] / parts.sizes[:, None].astype(logits.dtype)
+        by_response = (by_peak[owners] * (responses == peaks[owners]) + by_sum[owners]) * (responses > 0)
+        by_input = (by_response @ weights["filters"].T).reshape(-1, EMBEDDING)
+        return {
+            "embedding": np.column_stack([np.bincount(codes.ravel(), pull, OPENING + 1) for pull in by_input.T]),
+            "filters": inputs.T @ by_response,
+            "filter_bias": by_response.sum(axis=0),
+            "dense": pooled.T @ by_hidden,
+            "dense_bias": by_hidden.sum(axis=0),
+            "output": by_logit @ hidden,
+        }
+
+    def _convolve(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        inputs = self.weights["embedding"].take(codes, axis=0).reshape(len(codes), -1)
+        return inputs, np.maximum(inputs @ self.weights["filters"] + self.weights["filter_bias"], 0)
+
+    def _decide(self, peaks: np.ndarray, sums: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        sizes = sizes[:, None].astype(peaks.dtype)
+        pooled = np.hstack([peaks, sums / sizes, np.tanh(sizes / 40)]).reshape(-1, len(self.weights["dense"]))
+        hidden = np.maximum(pooled @ self.weights["dense"] + self.weights["dense_bias"], 0)
+        return pooled, hidden, hidden @ self.weights["output"]
+
+
+def _initial_weights(random: np.random.Generator) -> Weights:
+    def layer(inputs: int, *outputs: int) -> np.ndarray:
+        return random.normal(0, inputs**-0.5, (inputs, *outputs))
+
+    # Characters of one class start out alike, so that the network generalises from few examples.
+    embedding = random.normal(0, 0.3, (OPENING + 1, EMBEDDING))
+    classes = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.punctuation, string.whitespace)
+    for dimension, members in enumerate(classes):
+        embedding[:, dimension] = np.isin(np.arange(OPENING + 1), list(members.encode()))
+    weights = {
+        "embedding": embedding,
+        "filters": layer(WIDTH * EMBEDDING, FILTERS),
+        "filter_bias": np.zeros(FILTERS),
+        "dense": layer(PARTS * (2 * FILTERS + 1), HIDDEN),
+        "dense_bias": np.zeros(HIDDEN),
+        "output": layer(HIDDEN),
+    }
+    return {name: values.astype(np.float32) for name, values in weights.items()}
+
+
+def _encode(candidates: Sequence[Candidate]) -> Ragged:
+    parts = list(chain.from_iterable(candidates))
+    characters = np.frombuffer("".join(f" {part}" for part in parts).encode("utf-32-le"), np.uint32)
+    encoded = Ragged.of_sizes(np.minimum(characters, BEYOND_ASCII), [len(part) + 1 for part in parts])
+    encoded.values[encoded.bounds[:-1]] = OPENING
+    return encoded
+
+
+def _windows(parts: Ragged, start: int, end: int) -> np.ndarray:
+    """For each position, the codes up to it. Before its part begins, the opening code repeats."""
+    places = np.arange(start, end)
+    openings = parts.bounds[np.searchsorted(parts.bounds, places, "right") - 1]
+    return parts.values[np.maximum(places[:, None] + np.arange(1 - WIDTH, 1), openings[:, None])].astype(np.intp)
+
+
+# --- Fitting, scanning and redacting ----------------------------------------------------------------------------------
+
 LEARNED = "model"
 MARKER = "[REDACTED]"
 SPANS = "spans array<struct<kind: string, start: long, end: long, probability: double>>"
@@ -127,3 +347,114 @@ def _redacted(text: str, spans: list[tuple[str, int, int, float]], marker: str)
             pieces += [text[done:start], marker]
         done = max(done, end)
     return "".join(pieces) + text[done:]
+
+
+# --- Findings to learn from, where no reviewed ones exist -------------------------------------------------------------
+
+FINDINGS = "findings array<struct<left: string, value: string, right: string, is_secret: boolean>>"
+EXCERPT_CHARS = 300
+PLAIN_PROSE = "Please read the notes below before you start the service, and write to us when a step does not work."
+
+ALPHANUMERIC = string.ascii_letters + string.digits
+# Publicly documented shapes of credentials: prefix, alphabet, and shortest and longest random part.
+CREDENTIAL_SHAPES = (
+    ("", ALPHANUMERIC, 16, 48),
+    ("", ALPHANUMERIC + "+/", 24, 64),
+    ("", string.ascii_lowercase + string.digits, 20, 40),
+    ("", "0123456789ABCDEF", 24, 64),
+    ("", "0123456789abcdef", 24, 64),
+    ("ASIA", string.ascii_uppercase + string.digits, 16, 16),
+    ("AIza", ALPHANUMERIC + "_-", 35, 35),
+    ("eyJ", ALPHANUMERIC + "_-.", 60, 120),
+    ("ghp_", ALPHANUMERIC, 36, 36),
+    ("sk_live_", ALPHANUMERIC, 24, 32),
+    ("xoxb-", ALPHANUMERIC + "-", 30, 50),
+)
+# How values turn up in text. Short passwords are recognisable only where they are named.
+NAMED_SETTINGS = ('pwd="{}"', "password: {}", "DB_PASS={}", "'auth': '{}',", "secret_key = {}", "sql://app:{}@host/db")
+OPEN_SETTINGS = ("{}", "{}", "{}", '"{}"', "({})", "{},", "{}.", "{}!!", "| {} |", "{}***")
+TOKEN_SETTINGS = ("Authorization: Bearer {}", "/v1/items?sig={}&page=2", "export CREDENTIAL={}", 'TOKEN = "{}"')
+HARMLESS_SETTINGS = ("id={}", '"name": "{}",', "version: {}", "see {}")
+PLACEHOLDERS = ("[REDACTED]", "********", "xxxxxxxxxx", "<your-key>", "${SECRET}", "YOUR_KEY_HERE", "os.environ[")
+
+
+def rule_findings(docs: DataFrame) -> DataFrame:
+    """The corpus's certain secrets as positives, and its candidates of a harmless shape as negatives."""
+
+    def label_by_rules(texts: pa.Array) -> dict[str, list]:
+        suspect = pc.if_else(pc.match_substring_regex(texts, ANY_SIGN), texts, "")
+        return {"findings": [list(_labelled_by_rules(text)) for text in suspect.to_pylist()]}
+
+    return docs.select(F.inline_outer(per_text(label_by_rules, FINDINGS, "text")["findings"])).dropna()
+
+
+def planted_findings(docs: DataFrame, excerpts: int = 1000, plantings: int = 12_000, seed: int = 0) -> DataFrame:
+    """The candidates in about ``plantings`` made-up values, set into a seeded sample of ``excerpts`` of the corpus."""
+    start = 1 + F.pmod(text_key(), F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(1))).cast("int")
+    prose = docs.select(whole_text(F.substring("text", start, F.lit(EXCERPT_CHARS))).alias("text"))
+    plain = docs.sparkSession.range(1).select(F.lit(PLAIN_PROSE).alias("text"))
+    carriers = materialize(seeded_sample(prose, ["text"], excerpts, seed).union(plain).distinct())
+    each = plantings // carriers.count() + 1
+
+    def plant_values(texts: pa.Array) -> dict[str, list]:
+        return {"findings": [list(_planted(text, each, Random(f"{seed} {text}"))) for text in texts.to_pylist()]}
+
+    return carriers.select(F.inline_outer(per_text(plant_values, FINDINGS, "text")["findings"])).dropna()
+
+
+def _labelled_by_rules(text: str) -> Iterator[tuple[str, str, str, bool]]:
+    certain = rule_spans(text)
+    for start, end in {(span.start, span.end) for span in certain}:
+        yield *Candidate.at(text, start, end), True
+    for start, end in uncovered(candidate_spans(text), certain):
+        if HARMLESS.fullmatch(text, start, end):
+            yield *Candidate.at(text, start, end), False
+
+
+def _planted(prose: str, count: int, random: Random) -> Iterator[tuple[str, str, str, bool]]:
+    tokens = prose.split(" ")
+    words = [token.lower() for token in tokens if token.isalpha()] + PLAIN_PROSE.lower().split()[:9]
+    for _ in range(count):
+        is_secret = random.random() < 0.4
+        setting, value = _credential(random, words) if is_secret else _look_alike(random, words)
+        cut, (opening, closing) = random.randint(0, len(tokens)), setting.split("{}")
+        before, after = " ".join([*tokens[:cut][-6:], opening]), " ".join([closing, *tokens[cut : cut + 4]])
+        text = before + value + after
+        for start, end in candidate_spans(text):
+            if len(before) <= start < len(before) + len(value):
+                yield *Candidate.at(text, start, end), is_secret
+
+
+def _credential(random: Random, words: list[str]) -> tuple[str, str]:
+    if random.random() < 0.25:
+        chosen = f"{random.choice(words).title()}{random.choice('!@#$_')}{random.randrange(10, 9999)}"
+        generated = "".join(random.choices(ALPHANUMERIC + "!#$%&*", k=random.randint(8, 18)))
+        return random.choice(NAMED_SETTINGS), random.choice([chosen, generated])
+    prefix, alphabet, shortest, longest = random.choice(CREDENTIAL_SHAPES)
+    token = prefix + "".join(random.choices(alphabet, k=random.randint(shortest, longest)))
+    return random.choice(NAMED_SETTINGS + OPEN_SETTINGS + TOKEN_SETTINGS), token
+
+
+def _look_alike(random: Random, words: list[str]) -> tuple[str, str]:
+    def number(digits: int) -> str:
+        return "".join(random.choices(string.digits, k=digits))
+
+    names = random.choices(words, k=random.randint(2, 4))
+    if random.random() < 0.15:
+        return random.choice(NAMED_SETTINGS), random.choice([*PLACEHOLDERS, "_".join(names), ".".join(names), *names])
+    values = (
+        number(random.randint(10, 19)),
+        ".".join(str(random.randrange(256)) for _ in range(4)),
+        f"20{number(2)}-{number(2)}-{number(2)}{random.choice(['', f'T{number(2)}:{number(2)}'])}",
+        f"+{number(1)}-{number(3)}-{number(3)}-{number(4)}",
+        f"v{number(1)}.{number(2)}.{number(2)}-rc{number(1)}",
+        f"{names[0].upper()}-{number(4)}-{number(5)}",
+        f"{names[0]}.{number(2)}@{names[1]}{number(1)}.example.com",
+        f"{'_'.join(names)}_{number(2)}.{random.choice(['txt', 'mp4', 'tar.gz'])}",
+        f"https://example.org/{number(4)}/{random.choice('/-').join(names)}",
+        names[0] + "".join(map(str.title, names[1:])) + random.choice(["", "", number(2)]),
+        "".join(names) + number(random.randint(1, 4)),
+        str(uuid.UUID(int=random.getrandbits(128), version=4)),
+    )
+    value = random.choice(values)
+    return random.choice(OPEN_SETTINGS + HARMLESS_SETTINGS), value.upper() if random.random() < 0.1 else value

@@ -1,8 +1,16 @@
-"""Gradient descent for the small classifiers that are fitted on a bounded sample."""
+"""What the small classifiers share: gradient descent on a bounded sample, and calibration on all labelled rows.
+
+Thresholds and probabilities come from the scores of every labelled row, which Spark reduces to one histogram.
+"""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BINS = 4096
 
 Weights = dict[str, np.ndarray]
 
@@ -22,3 +30,50 @@ def descend(weights: Weights, gradients: Callable[[], Weights], steps: int, rate
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.001 * (gradient * gradient - squares[name])
             weights[name] -= stride * means[name] / (np.sqrt(squares[name]) + 1e-6)
+
+
+@dataclass(frozen=True)
+class ScoreHistogram:
+    """How many positive and negative rows score between each two neighbouring ``edges``."""
+
+    edges: np.ndarray
+    positives: np.ndarray
+    negatives: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, score: Column, positive: Column, low: float, high: float) -> "ScoreHistogram":
+        """Count every row; scores beyond ``low`` and ``high`` fall into the outer bins."""
+        scored = rows.select(score.alias("score"), positive.cast("int").alias("positive"))
+        place = F.floor((F.col("score") - low) / (high - low) * BINS)
+        cells = scored.groupBy("positive", F.least(F.greatest(place, F.lit(0)), F.lit(BINS - 1))).count()
+        counts = np.zeros((2, BINS))
+        for is_positive, number, count in cells.collect():
+            counts[is_positive, number] = count
+        return cls(np.linspace(low, high, BINS + 1), counts[1], counts[0])
+
+    def best_threshold(self, min_recall: float = 0.0, max_false_rate: float = 1.0) -> float:
+        """The score from which to call rows positive: the one with the fewest mistakes that meets the given limit.
+
+        Of equally good thresholds the middle one is taken, which leaves the widest margin for unseen rows.
+        """
+        missed = np.concatenate([[0], np.cumsum(self.positives)])
+        false = self.negatives.sum() - np.concatenate([[0], np.cumsum(self.negatives)])
+        allowed = (missed <= (1 - min_recall) * missed[-1]) & (false <= max_false_rate * false[0])
+        if not allowed.any():
+            raise ValueError(f"no threshold has a recall of {min_recall} at a false rate of {max_false_rate}")
+        mistakes = np.where(allowed, missed + false, np.inf)
+        best = np.flatnonzero(mistakes == mistakes.min())
+        return float(self.edges[best[len(best) // 2]])
+
+    def platt_scaling(self) -> tuple[float, float]:
+        """The slope and intercept that turn a score into log odds (Platt, 1999), by damped Newton steps."""
+        positives, negatives = self.positives.sum(), self.negatives.sum()
+        rows = self.positives + self.negatives
+        wanted = self.positives * (positives + 1) / (positives + 2) + self.negatives / (negatives + 2)
+        design = np.column_stack([(self.edges[:-1] + self.edges[1:]) / 2, np.ones(BINS)])
+        line = np.zeros(2)
+        for _ in range(100):
+            chance = sigmoid(design @ line)
+            curvature = (design.T * (rows * chance * (1 - chance))) @ design + 1e-6 * np.eye(2)
+            line -= 0.5 * np.linalg.solve(curvature, design.T @ (rows * chance - wanted))
+        return float(line[0]), float(line[1])

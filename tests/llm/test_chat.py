@@ -7,12 +7,19 @@ import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
-from storetally.llm.chat_format import Template, format_conversations, read_back
-from storetally.llm.chat_layouts import Layout, Turns, canonical_turns, map_records
-from storetally.llm.corpus import read_corpus_table
-from storetally.llm.queries import conversation_digests
-from storetally.llm.queries_sql import CONVERSATION_DIGESTS
+from pyspark.sql import functions as F
+
+from storetally.llm.chat_format import (
+    CONVERSATION_DIGESTS,
+    Layout,
+    Template,
+    Turns,
+    canonical_turns,
+    conversation_digests,
+    format_conversations,
+    map_records,
+    read_back,
+)
 from tests.llm.texts import LONG_TEXT, with_clashes
 from tests.support import assert_same_rows, tuples
 
@@ -79,7 +86,7 @@ def test_only_conversations_in_one_row_are_marked_whole(rows, as_if_large):
     numbers = {1: [0, 1, 3], 2: [0, 4], 3: [0, None], 4: [-1, 0], 5: [0, 0, 0, 1, 2], 6: [0, 1, 2, 3], None: [0, 9]}
     records = [(conv_id, turn, "user", "hello", 0) for conv_id, turns in numbers.items() for turn in turns]
     parts = format_conversations(rows(f"{CONVERSATIONS}, place: int", *records), turns_per_part=4)
-    assert tuples(parts.where("whole"), "conv_id") == [(1,), (6,)]
+    assert tuples(parts.where(F.col("whole")), "conv_id") == [(1,), (6,)]
     counted = tuples(read_back(parts), "conv_id", "n_turns")
     assert counted == [(conv_id, len(numbers[conv_id])) for conv_id in (None, *range(1, 7))]
 
@@ -95,7 +102,7 @@ def test_the_sample_with_odd_rows_equals_its_sql(spark, rows, sample_dir):
         (-3, 2**40, "user", "\0\x7f\u2028🔥"),
         (None, 0, "assistant", ""),
     ]
-    conversations = read_corpus_table(spark, sample_dir, "conversations").union(rows(CONVERSATIONS, *odd))
+    conversations = spark.read.parquet(f"{sample_dir}/conversations.parquet").union(rows(CONVERSATIONS, *odd))
     database = duckdb.connect().register("conversations", conversations.toArrow())
     expected = database.sql(CONVERSATION_DIGESTS).to_arrow_table()
     assert_same_rows(conversation_digests(with_clashes(conversations)), expected)

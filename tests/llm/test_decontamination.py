@@ -7,9 +7,7 @@ import duckdb
 import pytest
 
 from storetally.llm import decontamination
-from storetally.llm.decontamination import find_contamination
-from storetally.llm.queries import benchmark_contamination
-from storetally.llm.queries_sql import BENCHMARK_CONTAMINATION
+from storetally.llm.decontamination import BENCHMARK_CONTAMINATION, benchmark_contamination, find_contamination
 from storetally.storage.scratch import materialize
 from tests.llm.texts import BENCHMARK, DOCS, LONG_TEXT, LONG_WORDS, ODD_ROWS, prose, with_clashes
 from tests.support import assert_same_rows, physical_plan, tuples

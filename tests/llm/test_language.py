@@ -2,10 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from storetally.llm.corpus import read_corpus_table
-from storetally.llm.language import _estimate_shares, fit_languages, identify_languages
-from storetally.llm.queries import document_languages
+from storetally.llm.language import _estimate_shares, document_languages, fit_languages, identify_languages
 from tests.llm.texts import DOCS, LONG_TEXT, ODD_ROWS, SYLLABLES, prose, with_clashes
 from tests.support import arrow_table, tuples
 
@@ -67,6 +66,6 @@ def test_empty_tables(rows, model):
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    found = document_languages(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "documents"), "doc_id")
-    held_out = tuples(found.where("held_out"), "lang", "lang_pred")
+    found = document_languages(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id")
+    held_out = tuples(found.where(F.col("held_out")), "lang", "lang_pred")
     assert len(held_out) > 200 and np.mean([lang == predicted for lang, predicted in held_out]) > 0.98

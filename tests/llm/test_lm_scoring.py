@@ -8,9 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from storetally.llm.corpus import read_corpus_table, with_label
-from storetally.llm.lm_scoring import fit_contrast, score_contrast
-from storetally.llm.queries import document_cross_entropies
+from storetally.llm.corpus import with_label
+from storetally.llm.lm_scoring import document_cross_entropies, fit_contrast, score_contrast
 from storetally.llm.text_blocks import folded_words
 from tests.llm.texts import DOCS, LABELS, ODD_ROWS, prose, with_clashes
 from tests.support import tuples
@@ -79,8 +78,8 @@ def test_labels_are_the_same_within_and_beyond_the_broadcast_limit(rows, as_if_l
 
 
 def test_the_sample_is_ranked_by_quality_and_not_by_having_a_label(spark, sample_dir):
-    labels = read_corpus_table(spark, sample_dir, "labels")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     scores = document_cross_entropies(spark, sample_dir).join(labels, "doc_id", "left").toPandas()
-    assert scores.doc_id.nunique() == len(scores) == read_corpus_table(spark, sample_dir, "documents").count()
+    assert scores.doc_id.nunique() == len(scores) == spark.read.parquet(f"{sample_dir}/documents.parquet").count()
     unlabelled, bad, good = scores.groupby(scores.quality.fillna(-1)).difference.median()
     assert abs(unlabelled - good) < (bad - good) / 4

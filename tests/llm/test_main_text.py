@@ -10,12 +10,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from storetally.llm.article_slots import article_text, weigh
-from storetally.llm.corpus import read_corpus_table
-from storetally.llm.html_blocks import Text, parse_page
-from storetally.llm.main_text import extract_main_text, infer_wrappers
-from storetally.llm.queries import page_main_texts
-from storetally.llm.wrappers import TEXT, align, decode, encode, page_wrapper
+from storetally.llm.main_text import (
+    TEXT,
+    Text,
+    align,
+    article_text,
+    decode,
+    encode,
+    extract_main_text,
+    infer_wrappers,
+    page_main_texts,
+    page_wrapper,
+    parse_page,
+    weigh,
+)
 from tests.llm.texts import LONG_TEXT, prose, with_clashes
 from tests.support import tuples
 
@@ -169,7 +177,7 @@ def test_an_empty_table(rows):
 
 
 def test_sample_pages_give_a_headline_and_a_whole_document(spark, sample_dir):
-    documents = {" ".join(row.text.split()) for row in read_corpus_table(spark, sample_dir, "documents").collect()}
+    documents = {" ".join(row.text.split()) for row in spark.read.parquet(f"{sample_dir}/documents.parquet").collect()}
     found = tuples(page_main_texts(spark, sample_dir), "text", "n_chars")
-    assert len(found) == read_corpus_table(spark, sample_dir, "pages").count()
+    assert len(found) == spark.read.parquet(f"{sample_dir}/pages.parquet").count()
     assert all(" ".join(text.partition("\n")[2].split()) in documents and size == len(text) for text, size in found)

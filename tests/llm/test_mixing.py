@@ -5,10 +5,9 @@ from itertools import product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from storetally.llm.mixing import mixed_corpus, plan_mix, repeating_weights
-from storetally.llm.queries import source_mix
-from storetally.llm.quota_flow import route_words, source_targets
+from storetally.llm.mixing import mixed_corpus, plan_mix, repeating_weights, route_words, source_mix, source_targets
 from tests.llm.texts import DOCS, LONG_WORDS, ODD_ROWS, with_clashes
 from tests.support import tuples
 
@@ -92,7 +91,7 @@ def test_odd_rows(rows):
         (9005, 0, "b"),
         *((9006, copy, None) for copy in range(3)),
     ]
-    assert tuples(mix.documents.where("size = 0"), "doc_id", "taken") == [(9001, 0), (9002, 0), (9003, 0)]
+    assert tuples(mix.documents.where(F.col("size") == 0), "doc_id", "taken") == [(9001, 0), (9002, 0), (9003, 0)]
 
 
 def test_empty_tables_and_texts(rows):

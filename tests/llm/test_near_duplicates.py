@@ -9,8 +9,13 @@ import pyarrow as pa
 import pytest
 
 from storetally.llm import near_duplicates
-from storetally.llm.near_duplicates import Similarity, duplicate_classes
-from storetally.llm.probminhash import probability_jaccard, signatures, weighted_shingles
+from storetally.llm.near_duplicates import (
+    Similarity,
+    duplicate_classes,
+    probability_jaccard,
+    signatures,
+    weighted_shingles,
+)
 from storetally.llm.text_blocks import Ragged
 from tests.llm.texts import DOCS, LONG_TEXT, ODD_ROWS, prose, with_clashes
 from tests.support import tuples

@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from storetally.storage.scratch import materialize
@@ -44,7 +45,7 @@ def test_each_stages_decisions_take_effect(spark, rows, corpus_dir):
     safe = f"{prose(73)} password=[REDACTED]"
     assert tuples(redacted.exceptAll(clean), "doc_id", "text", "n_chars") == [(73, safe, len(safe))]
     # The long document dwarfs the other sources, so those are repeated as often as allowed.
-    assert tuples(mixed.where("doc_id = 73"), "text", "copy_no") == [(safe, 0), (safe, 1), (safe, 2)]
+    assert tuples(mixed.where(F.col("doc_id") == 73), "text", "copy_no") == [(safe, 0), (safe, 1), (safe, 2)]
     assert mixed.select(*docs.columns).subtract(redacted).isEmpty()
 
 

@@ -10,18 +10,23 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
-from storetally.llm import quality_classifier
-from storetally.llm.calibration import BINS, ScoreHistogram
-from storetally.llm.corpus import read_corpus_table
-from storetally.llm.isolation_forest import IsolationForest
-from storetally.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
-from storetally.llm.quality_rules import drop_rejected, judge_documents
-from storetally.llm.queries import document_quality_scores, document_rule_verdicts
-from storetally.llm.queries_sql import RULE_STATISTICS
+from pyspark.sql import functions as F
+
+from storetally.llm import quality
+from storetally.llm.quality import (
+    RULE_STATISTICS,
+    IsolationForest,
+    QualityModel,
+    count_statistics,
+    document_quality_scores,
+    document_rule_verdicts,
+    drop_rejected,
+    fit_quality_model,
+    judge_documents,
+    score_quality,
+)
 from storetally.llm.text_blocks import Ragged
-from storetally.llm.text_statistics import count_statistics
-from storetally.llm.training import sigmoid
+from storetally.llm.training import BINS, ScoreHistogram, sigmoid
 from tests.llm.texts import DOCS, LABELS, LONG_WORDS, ODD_ROWS, junk, prose, with_clashes
 from tests.support import assert_same_rows, tuples
 
@@ -107,13 +112,13 @@ def test_rule_verdicts_on_the_sample(spark, sample_dir):
     database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
     expected, verdicts = database.sql(RULE_STATISTICS).to_arrow_table(), document_rule_verdicts(spark, sample_dir)
     assert_same_rows(verdicts.select(*expected.column_names), expected)
-    labelled = verdicts.where("NOT base_failed").join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
-    assert np.mean([kept == quality for kept, quality in tuples(labelled, "kept", "quality")]) > 0.98
+    labelled = verdicts.where(~F.col("base_failed")).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
+    assert np.mean([kept == label for kept, label in tuples(labelled, "kept", "quality")]) > 0.98
 
 
 @pytest.fixture
 def machine():
-    chance, size = np.random.default_rng(0), quality_classifier.FEATURES
+    chance, size = np.random.default_rng(0), quality.FEATURES
     weights = {"bias": np.array([0.2]), "linear": chance.normal(size=size), "factors": chance.normal(size=(size, 3))}
     return QualityModel(weights), Ragged.of_sizes(np.array([3, 5, 8, 13, 5, 21, 34]), [4, 3]), chance.random(7)
 
@@ -163,7 +168,8 @@ def test_the_classifier_on_empty_tables(rows):
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    scores = document_quality_scores(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
-    held_out = tuples(scores.where("held_out"), "quality", "predicted")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    scores = document_quality_scores(spark, sample_dir).join(labels, "doc_id")
+    held_out = tuples(scores.where(F.col("held_out")), "quality", "predicted")
     for label in (0, 1):
-        assert np.mean([predicted == label for quality, predicted in held_out if quality == label]) > 0.85
+        assert np.mean([predicted == label for actual, predicted in held_out if actual == label]) > 0.85

@@ -11,12 +11,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from storetally.llm import secret_network
-from storetally.llm.corpus import read_corpus_table
-from storetally.llm.queries import document_secrets
-from storetally.llm.secret_network import SecretNetwork
-from storetally.llm.secret_patterns import ANY_SIGN, Candidate, candidate_spans, rule_spans
-from storetally.llm.secret_scan import bootstrap_secret_model, fit_secret_model, redact_secrets, scan_secrets
+from storetally.llm import secret_scan
+from storetally.llm.secret_scan import (
+    ANY_SIGN,
+    Candidate,
+    SecretNetwork,
+    bootstrap_secret_model,
+    candidate_spans,
+    document_secrets,
+    fit_secret_model,
+    redact_secrets,
+    rule_spans,
+    scan_secrets,
+)
 from tests.llm.texts import DOCS, LONG_TEXT, ODD_ROWS, prose, with_clashes
 from tests.support import arrow_table, tuples
 
@@ -49,7 +56,7 @@ def test_a_very_long_ruled_line_is_searched_quickly_and_punctuation_ends_no_cand
 
 @pytest.fixture
 def network():
-    weights = secret_network._initial_weights(np.random.default_rng(0))
+    weights = secret_scan._initial_weights(np.random.default_rng(0))
     return SecretNetwork({name: values.astype(float) for name, values in weights.items()})
 
 
@@ -68,7 +75,7 @@ def test_the_networks_gradients_equal_finite_differences(network):
 
 def test_reading_in_strides_changes_no_score(network, monkeypatch):
     alone = [network.logits([candidate])[0] for candidate in CANDIDATES]
-    monkeypatch.setattr(secret_network, "STRIDE", 4)
+    monkeypatch.setattr(secret_scan, "STRIDE", 4)
     assert network.logits(CANDIDATES) == pytest.approx(alone, abs=1e-5)
 
 
@@ -118,7 +125,7 @@ def test_findings_need_both_labels(rows):
 
 
 def test_the_sample_gives_the_rules_spans_and_next_to_nothing_else(spark, sample_dir):
-    docs = read_corpus_table(spark, sample_dir, "documents")
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     found = document_secrets(spark, sample_dir).join(docs, "doc_id").collect()
     for row in found:
         spans = matched_plainly(row.text)
