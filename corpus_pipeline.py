@@ -13,25 +13,61 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storetally.llm import stages
-from storetally.llm.corpus import read_corpus_table
-from storetally.session import build_session
-from storetally.storage.scratch import materialize
+from storetally.llm.decontamination import drop_contaminated
+from storetally.llm.mixing import WEIGHT_CYCLE, Weights, mixed_corpus, plan_mix, repeating_weights
+from storetally.llm.near_duplicates import drop_near_duplicates
+from storetally.llm.quality import drop_rejected
+from storetally.llm.secret_scan import bootstrap_secret_model, redact_secrets
+from storetally.session import SETTINGS
+from storetally.storage.scratch import scratch_folder
+
+DEFAULT_WEIGHTS = repeating_weights(*WEIGHT_CYCLE)
+
+
+def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop what the rules or the forest reject. Null and empty texts go; long ones and repeated rows may stay."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return drop_rejected(docs, labels)
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row, with the lowest id, of each class of near duplicates. All null and empty texts are one class."""
+    return drop_near_duplicates(docs)
+
+
+def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop every row that quotes the benchmark anywhere in its text. Null and empty texts and repeated rows stay."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return drop_contaminated(docs, benchmark)
+
+
+def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep every row, with the secrets anywhere in its text redacted. Null, empty and clean texts are unchanged."""
+    return redact_secrets(docs, bootstrap_secret_model(docs))
+
+
+def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+    """Leave out or repeat documents until sources have their weights. Texts without words go; repeated rows are one."""
+    return mixed_corpus(docs, plan_mix(docs, weights))
+
 
 STAGES = [
-    ("quality_rules", stages.apply_quality_rules),
-    ("near_duplicates", stages.keep_one_of_each),
-    ("decontamination", stages.remove_benchmark_leaks),
-    ("secret_scan", stages.remove_secrets),
-    ("source_mix", stages.mix_to_weights),
+    ("quality_rules", apply_quality_rules),
+    ("near_duplicates", keep_one_of_each),
+    ("decontamination", remove_benchmark_leaks),
+    ("secret_scan", remove_secrets),
+    ("source_mix", mix_to_weights),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str, steps: Iterable[tuple[str, Callable]] = STAGES) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in steps:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in steps:
+        path = f"{scratch_folder(spark, name)}/documents"
+        kept = stage(spark, docs, sf_dir)
+        kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
     return docs
 
 
@@ -40,10 +76,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("input", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the mix, as Parquet")
-    parser.add_argument("--weights", type=json.loads, default=stages.SOURCE_WEIGHTS, help="JSON of source: weight")
+    parser.add_argument("--weights", type=json.loads, default=DEFAULT_WEIGHTS, help="JSON of source: weight")
     arguments = parser.parse_args()
-    steps = dict(STAGES, source_mix=partial(stages.mix_to_weights, weights=arguments.weights))
-    run(build_session(), arguments.input, steps.items()).write.parquet(arguments.output)
+
+    spark = SparkSession.builder.appName("corpus_pipeline").config(map=SETTINGS).getOrCreate()
+    steps = dict(STAGES, source_mix=partial(mix_to_weights, weights=arguments.weights))
+    run(spark, arguments.input, steps.items()).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
