@@ -43,16 +43,16 @@ def run_landed_days(
     def of_day(rows: DataFrame) -> DataFrame:
         return rows.where(F.isnotnull("report_date") if day is None else F.col("report_date") == day)
 
-    insights = with_completeness(feeds.scan_ad_insights(ad_pages), ad_crawls, "page_no").where("complete")
+    insights = with_completeness(feeds.scan_ad_insights(ad_pages), ad_crawls, "page_no").where(F.col("complete"))
     insights = materialize(of_day(insights.withColumnRenamed("ad_date", "report_date")))
     orders = pages.page_records(of_complete_crawls(shop_pages, shop_crawls, "page_id"), "fetched_at")
     orders = of_day(daily.day_orders(orders.select("fetched_at", "record.*"), tz))
     latest, table = ads.landed_ad_days(insights), warehouse["daily_stats"]
 
-    stats = daily.landed_stats(insights, latest.where("level = 'account'"), orders)
+    stats = daily.landed_stats(insights, latest.where(F.col("level") == "account"), orders)
     stats = materialize(daily.keep_known_sides(stats, table.read()) if table.exists() else stats)
     table.upsert(stats)
-    campaigns = latest.where("level = 'campaign'").withColumn("seq", pages.place_in_crawl())
+    campaigns = latest.where(F.col("level") == "campaign").withColumn("seq", pages.place_in_crawl())
     store_campaigns(campaigns, insights.where(F.isnotnull("campaign_name")), warehouse)
 
     result = LandedDays(stats.count(), rejected.read().count())

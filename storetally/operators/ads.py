@@ -69,8 +69,9 @@ def landed_ad_days(insights: DataFrame) -> DataFrame:
     # Two rows per calendar day, so safe to broadcast.
     crawls = dated.groupBy("report_date", "level").agg(best.alias("crawl_id"))
     latest = dated.join(F.broadcast(crawls), ["report_date", "level", "crawl_id"], "left_semi")
-    accounts = first_per_key(latest.where("level = 'account'"), ["report_date"], F.struct("page_no", "position"))
-    return with_returns(latest.where("level = 'campaign' AND spend > 0").unionByName(accounts))
+    account_rows = latest.where(F.col("level") == "account")
+    accounts = first_per_key(account_rows, ["report_date"], F.struct("page_no", "position"))
+    return with_returns(latest.where((F.col("level") == "campaign") & (F.col("spend") > 0)).unionByName(accounts))
 
 
 def by_spend() -> list[Column]:
@@ -119,5 +120,6 @@ def weekly_ad_trend(ad_days: DataFrame) -> DataFrame:
     weeks = ad_days.select(
         "report_date", F.explode(F.sequence(week_start, "report_date")).alias("ad_date"), week_start.alias("week_start")
     )
-    figures = ad_days.where("has_ads").select(F.col("report_date").alias("ad_date"), "spend", "purchases", "roas")
+    advertised = ad_days.where(F.col("has_ads"))
+    figures = advertised.select(F.col("report_date").alias("ad_date"), "spend", "purchases", "roas")
     return weeks.join(figures, "ad_date").select(*weeks.columns, "spend", "purchases", "roas")

@@ -99,7 +99,8 @@ def _shared_bulk_orders(pairs: DataFrame, classes: DataFrame, bulk_items: DataFr
     sizes = classes.select("product", "bulk_orders")
     sized = join_lookup(pairs.select("product", "companion"), sizes, ["product"], "companion")
     sized = join_lookup(sized, sizes.toDF("companion", "other_orders"), ["companion"], "product")
-    from_rarer = materialize(sized.where(F.expr("(bulk_orders, product) < (other_orders, companion)")))
+    tie_first = (F.col("bulk_orders") == F.col("other_orders")) & (F.col("product") < F.col("companion"))
+    from_rarer = materialize(sized.where((F.col("bulk_orders") < F.col("other_orders")) | tie_first))
     both = from_rarer.join(bulk_items, "product").join(
         bulk_items.withColumnRenamed("product", "companion"), ["companion", "order_no"], "left_semi"
     )

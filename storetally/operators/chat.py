@@ -53,7 +53,7 @@ def allowed_route() -> Column:
 
 def route_messages(questions: DataFrame, allowed_users: DataFrame) -> DataFrame:
     """Add each question's ``route``: setup while nobody is allowed yet, else blocked, empty or answer."""
-    allowed = measured(allowed_users.select(strip("user_id").alias("user_id")).where("user_id != ''").distinct())
+    allowed = measured(allowed_users.select(strip("user_id").alias("user_id")).where(F.col("user_id") != "").distinct())
     if allowed.isEmpty():
         return questions.withColumn("route", F.lit(SETUP))
     if not (questions.isStreaming or fits_broadcast(allowed)):

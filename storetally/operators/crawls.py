@@ -49,7 +49,7 @@ def crawl_completeness(decoded: DataFrame) -> DataFrame:
 
 def of_complete_crawls(rows: DataFrame, crawls: DataFrame, salt_by: str) -> DataFrame:
     """The rows of one feed whose crawl :func:`crawl_completeness` found complete."""
-    return join_lookup(rows, crawls.where("complete"), ["crawl_id"], salt_by, "left_semi", frequency="good")
+    return join_lookup(rows, crawls.where(F.col("complete")), ["crawl_id"], salt_by, "left_semi", frequency="good")
 
 
 def with_completeness(rows: DataFrame, crawls: DataFrame, salt_by: str) -> DataFrame:

@@ -101,7 +101,7 @@ def customer_kpis(customers: DataFrame, top_from: int = AMOUNT_TIERS.limits[-1])
     return customers.agg(
         F.count("*").alias("customers"),
         or_zero(F.sum("total_amount")).alias("revenue"),
-        or_zero(F.expr("sum(total_amount) div nullif(count(*), 0)")).alias("mean_spend"),
+        or_zero(F.call_function("div", F.sum("total_amount"), F.nullifzero(F.count("*")))).alias("mean_spend"),
         F.count_if(F.col("order_count") >= REPEAT_BUYER_ORDERS).alias("repeat_buyers"),
         F.count_if(F.col("total_amount") >= top_from).alias("top_buyers"),
     )

@@ -127,7 +127,7 @@ def attribution_gap(stats: DataFrame) -> DataFrame:
     """For each day with orders, how far they lie above or below the ad platform's purchases."""
     gap = order_gap()
     direction = F.when(gap > 0, "above").when(gap < 0, "below").otherwise("equal")
-    return stats.where("has_shop").select(
+    return stats.where(F.col("has_shop")).select(
         "report_date", "shop_order_count", "ad_purchases", gap.alias("gap"), direction.alias("direction")
     )
 

@@ -181,7 +181,7 @@ def order_states(orders: DataFrame) -> DataFrame:
 
 def waiting_orders(orders: DataFrame) -> DataFrame:
     """One row per order awaiting shipment, with its lines and units."""
-    return order_states(orders).where("waiting").drop("waiting")
+    return order_states(orders).where(F.col("waiting")).drop("waiting")
 
 
 def memo_order_details(orders: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def latest_runs(runs: DataFrame) -> DataFrame:
 def split_reruns(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each day's first run, and all the later ones."""
     marked = runs.withColumn("is_first", F.col("run_id") == F.min("run_id").over(Window.partitionBy("report_date")))
-    return marked.where("is_first").drop("is_first"), marked.where(~F.col("is_first")).drop("is_first")
+    return marked.where(F.col("is_first")).drop("is_first"), marked.where(~F.col("is_first")).drop("is_first")
 
 
 def fetched_by(rows: DataFrame, runs: DataFrame, salt_by: str) -> DataFrame:

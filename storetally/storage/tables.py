@@ -201,8 +201,7 @@ class DatedTable(StoredTable):
         return {day[: self._period_length] for day in days}
 
     def _is_one_of(self, days: Collection[str]) -> Column:
-        listed = ", ".join("NULL" if day == self.UNDATED else f"DATE'{day}'" for day in days)
-        among = F.expr(f"`{self.date_column}` IN ({listed})")
+        among = F.col(self.date_column).isin([F.lit(day).cast("date") for day in days if day != self.UNDATED])
         return among | F.isnull(self.date_column) if self.UNDATED in days else among
 
     def _write(self, rows: DataFrame) -> list[str]:

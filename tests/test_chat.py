@@ -6,6 +6,7 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from storetally.jobs.chat import answer_chat, answer_questions, route_chat
 from storetally.jobs.daily import DailySources, run_daily, upsert_briefing_analyses, upsert_daily_stats
@@ -133,8 +134,8 @@ def test_open_questions_go_to_the_model_and_fall_back_to_figures(shop, warehouse
         return prompt.rpartition("Question: ")[2]
 
     replies = answer_chat(shop, warehouse, LanguageModel(parrot, attempts=1), as_asked=True)
-    assert tuples(replies.where("outcome = 'model'"), "message_id", "reply") == [(2, "캠페인 어때"), (9, "안녕")]
-    assert tuples(replies.where("outcome = 'needs_model'"), "message_id") == [(7,)]
+    assert tuples(replies.where(F.col("outcome") == "model"), "message_id", "reply") == [(2, "캠페인 어때"), (9, "안녕")]
+    assert tuples(replies.where(F.col("outcome") == "needs_model"), "message_id") == [(7,)]
     assert replies.count() == 13
 
 
@@ -201,4 +202,4 @@ def test_streamed_answers_follow_the_stored_tables_and_are_given_once(spark, sho
         (5, "direct", None, None, None, [("cap", 4)]),
         (6, "needs_model", None, None, None, []),
     ]
-    assert tuples(answers.where("message_id = 6"), "reply") == [("2024-01-15 경쟁사 1곳\nrival · 1위 hat",)]
+    assert tuples(answers.where(F.col("message_id") == 6), "reply") == [("2024-01-15 경쟁사 1곳\nrival · 1위 hat",)]

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from storetally.jobs import daily as jobs
 from storetally.operators import analyses, competitors, daily
@@ -80,7 +81,7 @@ def test_an_empty_rerun_clears_its_day_only(sources, rows, warehouse):
 def test_a_backfill_adds_missed_days_once_and_yields_to_a_real_run(sources, rows, warehouse):
     jobs.apply_runs(sources.daily_runs, sources.shop_orders, warehouse)
     assert [jobs.backfill_daily_stats(sources.shop_orders, warehouse) for _ in range(2)] == [2, 0]
-    assert tuples(warehouse["daily_stats"].read().where("run_id IS NULL"), "shop_revenue") == [(0,), (50,)]
+    assert tuples(warehouse["daily_stats"].read().where(F.isnull("run_id")), "shop_revenue") == [(0,), (50,)]
 
     jobs.apply_runs(rows("daily_runs", run(3, SECOND)), sources.shop_orders, warehouse)
     assert tuples(warehouse["daily_stats"].read(), "run_id") == [(None,), (1,), (2,), (3,)]
@@ -96,7 +97,7 @@ def test_gap_lateness_and_recent_days(sources):
     assert late == [(1, 1, 3, 5), (2, 0, 0, None)]
     assert tuples(daily.recent_revenue_days(stats), "period_label") == [("2024-03-01 ~ 2024-03-04 (2일간)",)]
     assert daily.recent_revenue_days(stats, 1).isEmpty()
-    assert tuples(daily.recent_revenue_days(stats.where("has_shop")), "period_label") == [("2024-03-01 하루",)]
+    assert tuples(daily.recent_revenue_days(stats.where(F.col("has_shop"))), "period_label") == [("2024-03-01 하루",)]
 
 
 def test_only_briefings_are_repaired(rows):

@@ -43,7 +43,8 @@ def test_best_sellers_of_a_period(sales, year, season, expected):
 
 
 def test_an_order_that_spans_years_counts_once_across_them(sales):
-    periods = products.with_period_orders(products.period_best_sellers(sales, 1), sales).where("season = 'winter'")
+    periods = products.with_period_orders(products.period_best_sellers(sales, 1), sales)
+    periods = periods.where(F.col("season") == "winter")
     assert tuples(periods, "year", "order_count") == [("2023", 1), ("2024", 2), ("all", 2)]
 
 

@@ -65,16 +65,18 @@ def test_row_numbers_restart_for_each_group(skewed, as_if_large):
 
 def test_the_pages_of_one_long_document_are_built_in_many_tasks(skewed, as_if_large):
     entries = skewed.select((F.col("id") < 0).alias("day"), (F.col("id") + 1).alias("rank"))
-    sections = {"heading": (entries.where("rank = 1"), F.lit("title")), "body": (entries, F.col("rank").cast("string"))}
+    first = entries.where(F.col("rank") == 1)
+    sections = {"heading": (first, F.lit("title")), "body": (entries, F.col("rank").cast("string"))}
     pages = paged(sections, "day", 100)
-    assert tuples(pages.where("page <= 2"), "page", "heading_html", "body") == [(1, "title", 100), (2, None, 100)]
+    first_pages = pages.where(F.col("page") <= 2)
+    assert tuples(first_pages, "page", "heading_html", "body") == [(1, "title", 100), (2, None, 100)]
     assert largest_task_share(pages) < 0.25
 
 
 def test_top_lists_are_cut_before_the_shuffle(skewed):
     per_group = top_per_group(skewed, ["key"], [F.desc("id")], 2)
     assert "row_number(), 2, Partial" in physical_plan(per_group)
-    assert tuples(per_group.where("key = 0")) == [(0, 1, 59_997), (0, 2, 59_994)]
+    assert tuples(per_group.where(F.col("key") == 0)) == [(0, 1, 59_997), (0, 2, 59_994)]
     assert "TakeOrderedAndProject" in physical_plan(top_rows(skewed, [F.desc("key"), "id"], 2))
 
 
@@ -87,7 +89,7 @@ def test_one_row_per_key_keeps_its_nulls(rows):
 
 
 def test_a_costly_column_is_not_copied_into_filters(skewed):
-    filtered = with_computed(skewed, "digest", F.md5(F.col("id").cast("string"))).where("digest > '8'")
+    filtered = with_computed(skewed, "digest", F.md5(F.col("id").cast("string"))).where(F.col("digest") > "8")
     assert physical_plan(filtered).count("md5(") == 1
 
 

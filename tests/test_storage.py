@@ -77,7 +77,7 @@ def test_small_upserts_leave_a_large_table_where_it_is(spark, rows, tmp_path):
     for change in [("1", None), ("2", -2), ("2", -3)]:
         table.upsert(rows(PAIRS, change), delete_when=F.isnull("v"))
     assert table.versions.current().folders[:-1] == [base]
-    assert tuples(table.read().where("v < 4")) == [("0", 0), ("2", -3), ("3", 3)]
+    assert tuples(table.read().where(F.col("v") < 4)) == [("0", 0), ("2", -3), ("3", 3)]
 
 
 def test_an_older_row_does_not_replace_a_newer_one(spark, rows, tmp_path):
