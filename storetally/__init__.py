@@ -1,3 +1,16 @@
 """Back-office analytics for an online shop, as PySpark jobs."""
 
 __version__ = "0.1.0"
+
+# The settings that the commands start Spark with. No result depends on them.
+SPARK_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs many short queries, so let them share compiled code under one class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column operation makes large plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}

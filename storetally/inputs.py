@@ -1,12 +1,19 @@
-"""The declared schemas of the input tables.
-
-``seq`` and the ``*_id`` columns give the order of arrival, which a DataFrame does not keep.
-"""
+"""The raw input tables, each a Parquet file or folder called ``<name>.parquet``, and the log of daily runs."""
 
 from collections.abc import Iterable
+from datetime import date
 
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storetally.columns import local_date
+from storetally.scaling import join_lookup, latest_per_key
+from storetally.storage import Folder
+
+# --- The declared schemas of the input tables -------------------------------------------------------------------------
+# seq and the *_id columns give the order of arrival, which a DataFrame does not keep.
+
 SHOP_ORDER = """
     order_no: string, order_time: bigint,
     payment: struct<payment_time: bigint, payment_amount: bigint>,
@@ -97,3 +104,72 @@ def oms_schema(item_fields: Iterable[str]) -> StructType:
     """The schema of ``oms_orders`` with only some fields in each item, and the ``row_id`` that it may have."""
     fields = TABLE_FIELDS["oms_orders"].replace(oms_sections(OMS_ITEM_TYPES), oms_sections(item_fields))
     return StructType.fromDDL(f"struct<{fields}, row_id: bigint>")
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an input table has been delivered."""
+    return Folder(spark, f"{data_dir}/{name}.parquet").exists()
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """An input table without rows."""
+    return spark.range(1).select(F.lit(None).cast(table_schema(name)).alias("row")).limit(0).select("row.*")
+
+
+def stream_files(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Follow the Parquet files that arrive in a folder, or below it, as rows of a declared schema."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+# --- The log of daily runs. A day may be run again, and then its highest run_id counts --------------------------------
+
+
+def on_day(rows: DataFrame, day: date | None = None) -> DataFrame:
+    """The rows of the given report day, or of the latest one that has any."""
+    return rows.where(F.col("report_date") == (rows.agg(F.max("report_date")).scalar() if day is None else F.lit(day)))
+
+
+def latest_runs(runs: DataFrame) -> DataFrame:
+    """The run that counts for each report day."""
+    return latest_per_key(runs, ["report_date"], "run_id")
+
+
+def split_reruns(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each day's first run, and all the later ones."""
+    marked = runs.withColumn("is_first", F.col("run_id") == F.min("run_id").over(Window.partitionBy("report_date")))
+    return marked.where(F.col("is_first")).drop("is_first"), marked.where(~F.col("is_first")).drop("is_first")
+
+
+def fetched_by(rows: DataFrame, runs: DataFrame, salt_by: str) -> DataFrame:
+    """The rows that the runs which count have fetched, each with its ``report_date``."""
+    counting = runs.groupBy("report_date").agg(F.max("run_id").alias("run_id"))
+    return join_lookup(rows, counting, ["run_id"], salt_by)
+
+
+def with_current_run(events: DataFrame, runs: DataFrame, instant: str) -> DataFrame:
+    """Add the ``run_id`` with the newest figures at each event's instant, or null before the first run.
+
+    Rerunning an older day does not displace a newer one. The run log, which grows only with the
+    calendar, becomes a row of back-to-back terms; an event meets just the terms that touch its day.
+    """
+
+    def day(moment: Column | str) -> Column:
+        return local_date(moment, "UTC")
+
+    in_time = Window.orderBy("started_at")
+    newest_so_far = F.max(F.struct("report_date", "run_id")).over(in_time)["run_id"]
+    terms = (
+        runs.withColumn("newest", newest_so_far)
+        .where(F.col("newest") == F.col("run_id"))
+        .select("run_id", F.col("started_at").alias("_from"), F.lead("started_at").over(in_time).alias("_until"))
+    )
+    term_days = terms.withColumn("_term_day", F.explode(F.sequence(day("_from"), day(F.coalesce("_until", "_from")))))
+
+    # The last term has no end, so later events look it up under its first day.
+    placed = events.withColumn("_day", F.least(day(instant), terms.agg(day(F.max("_from"))).scalar()))
+    moment, until = F.col(instant), F.col("_until")
+    holds = (F.col("_day") == F.col("_term_day")) & (F.col("_from") <= moment) & (until.isNull() | (moment < until))
+    return placed.join(term_days, holds, "left").select(*events.columns, "run_id")

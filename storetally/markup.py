@@ -1,11 +1,12 @@
-"""Building HTML from columns. The functions that return text give templates for :func:`~.text.render`."""
+"""Building HTML from columns. The functions that return text give templates for :func:`~.columns.render`."""
 
 from collections.abc import Iterable, Mapping
+from functools import partial, reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storetally.functions.text import render
+from storetally.columns import collect_in_order, non_blank, render
 
 STYLE = (
     "body{font:15px/1.6 sans-serif;color:#222;max-width:60rem;margin:2rem auto;padding:0 1rem}"
@@ -48,3 +49,27 @@ def next_page_link(stem: Column, page: Column, pages: Column) -> Column:
 def document(title: Column, *parts: Column | str) -> Column:
     """A whole page from its parts, leaving out the null ones. The title must already be escaped."""
     return F.concat_ws("\n", render(OPENING, title=title, style=F.lit(STYLE)), *parts, F.lit(CLOSING))
+
+
+# --- Cutting long lists into numbered pages ---------------------------------------------------------------------------
+
+ENTRIES_PER_PAGE = 2_000
+
+
+def paged(sections: Mapping[str, tuple[DataFrame, Column]], key: str, entries_per_page: int) -> DataFrame:
+    """Cut each key's entries into pages. A section is given as rows with a ``rank``, and the HTML of one row.
+
+    For each section a ``page`` has the number of its entries in ``<section>`` and their HTML in ``<section>_html``.
+    All sections meet in one shuffle by key and page, so a long document is spread over many tasks.
+    """
+    page = (F.floor((F.col("rank") - 1) / entries_per_page) + 1).cast("int").alias("page")
+    parts = (ranked.select(key, page, "rank", entry.alias(name)) for name, (ranked, entry) in sections.items())
+    entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return (
+        entries.repartition(key, "page")
+        .groupBy(key, "page")
+        .agg(
+            *(F.count(name).alias(name) for name in sections),
+            *(non_blank(F.array_join(collect_in_order(name, "rank"), "\n")).alias(f"{name}_html") for name in sections),
+        )
+    )

@@ -4,10 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-from storetally.session import build_session
-from storetally.sources.schemas import TABLE_FIELDS
-from storetally.storage.warehouse import Warehouse
+from storetally import SPARK_SETTINGS
+from storetally.inputs import TABLE_FIELDS
+from storetally.storage import Warehouse
 from tests.support import arrow_table, write_tables
 
 
@@ -22,7 +23,7 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = SparkSession.builder.master("local[*]").config(map=SPARK_SETTINGS | settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from storetally.sources.schemas import TABLE_FIELDS
+from storetally.inputs import TABLE_FIELDS
 
 
 def arrow_table(fields: str, records: Sequence[dict | tuple]) -> pa.Table:

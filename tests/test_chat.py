@@ -8,18 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from storetally.jobs.chat import answer_chat, answer_questions, route_chat
-from storetally.jobs.daily import DailySources, run_daily, upsert_briefing_analyses, upsert_daily_stats
-from storetally.jobs.orders import refresh_backlog
-from storetally.jobs.sales import overwrite_product_sales, refresh_sales
-from storetally.operators import chat
-from storetally.operators.commentary import LanguageModel
-from storetally.operators.runs import with_current_run
-from storetally.shop import Shop
-from storetally.sources.schemas import table_schema
-from storetally.sources.tables import stream_files
-from storetally.streaming.tables import follow_chat_answers
+from storetally import chat
+from storetally.analyses import upsert_briefing_analyses
+from storetally.briefing import LanguageModel
+from storetally.chat import route_chat
+from storetally.chat_replies import answer_chat, answer_questions
+from storetally.daily import DailySources, run_daily, upsert_daily_stats
+from storetally.inputs import stream_files, table_schema, with_current_run
+from storetally.orders import refresh_backlog
+from storetally.sales import overwrite_product_sales, refresh_sales
+from storetally.streaming import follow_chat_answers
 from tests.records import ad, at, item, line, listing, message, oms_order, order, reply, run
+from tests.shop import Shop
 from tests.support import arrow_table, tuples
 
 
@@ -46,7 +46,7 @@ MESSAGES = [message(1, "매출"), message(1, "매출"), message(2, " "), message
 
 def test_routes_custom_rules_and_the_log_of_blocked_senders(spark, data_dir, warehouse):
     folder = data_dir(chat_messages=MESSAGES, allowed_users=[(" staff\t",), ("staff",), ("",)])
-    routed = route_chat(Shop(spark, folder, intent_rules={"pricing": ["price"]}), warehouse)
+    routed = route_chat(Shop(spark, folder, intent_rules={"pricing": ["price"]}).questions, warehouse)
     assert tuples(routed, "message_id", "route", "intent") == [
         (1, "answer", "free_form"),
         (2, "empty", "free_form"),
@@ -119,7 +119,8 @@ def test_each_intent_gets_its_reply(shop, warehouse):
         20: ("no_data", "없습니다"),
         21: ("direct", "3일 전"),
     }
-    replies = {row.message_id: row for row in answer_chat(shop, warehouse, as_asked=True).collect()}
+    logged = answer_chat(shop.spark, shop.data_dir, warehouse, as_asked=True)
+    replies = {row.message_id: row for row in logged.collect()}
     assert set(replies) == set(expected)
     for number, (outcome, words) in expected.items():
         assert replies[number].outcome == outcome and words in replies[number].reply
@@ -133,7 +134,7 @@ def test_open_questions_go_to_the_model_and_fall_back_to_figures(shop, warehouse
             raise TimeoutError
         return prompt.rpartition("Question: ")[2]
 
-    replies = answer_chat(shop, warehouse, LanguageModel(parrot, attempts=1), as_asked=True)
+    replies = answer_chat(shop.spark, shop.data_dir, warehouse, LanguageModel(parrot, attempts=1), as_asked=True)
     assert tuples(replies.where(F.col("outcome") == "model"), "message_id", "reply") == [(2, "캠페인 어때"), (9, "안녕")]
     assert tuples(replies.where(F.col("outcome") == "needs_model"), "message_id") == [(7,)]
     assert replies.count() == 13
@@ -163,7 +164,7 @@ def test_a_competitor_question_gets_its_own_brand_as_fetched_by_then(spark, data
     def listed(on: str, brand: str, name: str) -> str:
         return f"{on} {brand} 인기 상품\n1. {name} / 1,000원 / 리뷰 0개 (0.0점)"
 
-    replies = answer_chat(Shop(spark, folder), warehouse, as_asked=True)
+    replies = answer_chat(spark, folder, warehouse, as_asked=True)
     assert [text for _, text in tuples(replies, "message_id", "reply")] == [
         listed("2024-03-01", "alpha", "hat"),
         "2024-03-01 경쟁사 2곳\nalpha · 1위 hat\nzeta · 1위 bag",

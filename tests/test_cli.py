@@ -9,8 +9,8 @@ from pathlib import Path
 import pytest
 
 from storetally.cli import main
-from storetally.functions.dates import SHOP_TIME_ZONE, time_zone
-from storetally.sources.pages import land_pages
+from storetally.columns import SHOP_TIME_ZONE, time_zone
+from storetally.ingest import land_pages
 from tests.records import ad, item, line, message, oms_order, order, page, run, shop_body
 
 

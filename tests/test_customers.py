@@ -6,12 +6,21 @@ from pathlib import Path
 
 import pytest
 
-from storetally.jobs.customers import export_customers_csv, merge_corrections, rebuild_customers
-from storetally.operators.customer_lists import CustomerSearch, search_customers, sort_customers
-from storetally.operators.customers import customer_summary, order_history, payment_coverage, purchases
-from storetally.operators.identity import identity_groups
-from storetally.sources.tables import read_table
-from storetally.storage.tables import KeyedTable
+from storetally.customer_analytics import identity_groups
+from storetally.customers import (
+    CustomerSearch,
+    count_paid_orders,
+    customer_summary,
+    export_customers_csv,
+    merge_corrections,
+    order_history,
+    purchases,
+    rebuild_customers,
+    search_customers,
+    sort_customers,
+)
+from storetally.inputs import table_schema
+from storetally.storage import KeyedTable
 from tests.records import day, order
 from tests.support import tuples
 
@@ -41,7 +50,7 @@ def test_which_orders_reach_which_customer(rows):
         {"seq": 7},
     )
     assert tuples(purchases(orders), "seq", "cust_key") == [(1, "A@example.com"), (2, "a@example.com"), (3, "m")]
-    assert tuples(payment_coverage(orders)) == [(7, 4, 5, 4, 4_000, 1, 1_000)]
+    assert tuples(count_paid_orders(orders)) == [(7, 4, 5, 4, 4_000, 1, 1_000)]
 
 
 def test_a_long_history_is_whole_and_in_order(rows):
@@ -193,5 +202,6 @@ def test_identities_on_tangled_contacts_with_a_hot_phone(rows, as_if_large):
 
 
 def test_identities_on_the_sample(spark, sample_dir):
-    bought = purchases(read_table(spark, sample_dir, "shop_orders"))
+    shop_orders = spark.read.schema(table_schema("shop_orders")).parquet(f"{sample_dir}/shop_orders.parquet")
+    bought = purchases(shop_orders)
     assert tuples(identity_groups(bought)) == groups_by_search(bought)

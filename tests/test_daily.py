@@ -5,8 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from storetally.jobs import daily as jobs
-from storetally.operators import analyses, competitors, daily
+from storetally import ads, analyses, competitors, daily
 from tests.records import ad, day, listing, order, reply, run
 from tests.support import tuples
 
@@ -16,7 +15,7 @@ TABLES = ("daily_stats", "campaigns", "competitor_products", "briefing_analysis"
 
 @pytest.fixture
 def sources(rows):
-    return jobs.DailySources(
+    return daily.DailySources(
         rows("daily_runs", run(1, FIRST, ad(40, 7.9, 107)), run(2, FOURTH)),
         rows("shop_orders", order(1, 2, paid_at=0), order(2, 3, fetched="2024-03-02 05:59"), order(3, 50, SECOND)),
         rows(
@@ -36,9 +35,9 @@ def row_counts(warehouse) -> list[int | None]:
 
 
 def test_one_day_then_all_days_leave_no_duplicates(sources, warehouse):
-    jobs.run_daily(sources, warehouse, day(FIRST))
+    daily.run_daily(sources, warehouse, day(FIRST))
     assert row_counts(warehouse) == [1, 1, 1, 1, 0]
-    jobs.run_daily(sources, warehouse)
+    daily.run_daily(sources, warehouse)
     assert row_counts(warehouse) == [2, 2, 2, 1, 1]
     stats = tuples(
         warehouse["daily_stats"].read(), "run_id", "has_ads", "ad_roas", "shop_revenue", "shop_aov", "shop_roas"
@@ -51,10 +50,10 @@ def test_a_missing_or_broken_source_does_not_stop_the_others(sources, warehouse)
         sources, shop_orders=None, competitor_listings=None, ad_campaign_rows=sources.ad_campaign_rows.drop("spend")
     )
     with pytest.raises(ExceptionGroup, match="campaigns"):
-        jobs.run_daily(damaged, warehouse)
+        daily.run_daily(damaged, warehouse)
     assert row_counts(warehouse) == [2, None, None, 1, 1]
 
-    jobs.run_daily(sources, warehouse)
+    daily.run_daily(sources, warehouse)
     assert row_counts(warehouse) == [2, 2, 2, 1, 1]
     assert tuples(warehouse["daily_stats"].read(), "shop_revenue") == [(0,), (5,)]
 
@@ -63,41 +62,41 @@ def test_a_rerun_sees_late_orders_and_is_not_undone_by_a_replay(sources, rows, w
     def stored():
         return tuples(warehouse["daily_stats"].read(), "run_id", "spend", "shop_revenue")
 
-    jobs.apply_runs(sources.daily_runs, sources.shop_orders, warehouse)
+    daily.apply_runs(sources.daily_runs, sources.shop_orders, warehouse)
     assert stored() == [(1, 40.0, 2), (2, 0.0, 0)]
-    jobs.apply_runs(rows("daily_runs", run(3, FIRST, started="2024-03-02 05:59")), sources.shop_orders, warehouse)
-    jobs.apply_runs(sources.daily_runs, sources.shop_orders, warehouse)
+    daily.apply_runs(rows("daily_runs", run(3, FIRST, started="2024-03-02 05:59")), sources.shop_orders, warehouse)
+    daily.apply_runs(sources.daily_runs, sources.shop_orders, warehouse)
     assert stored() == [(2, 0.0, 0), (3, 0.0, 5)]
 
 
 def test_an_empty_rerun_clears_its_day_only(sources, rows, warehouse):
     for runs in (sources.daily_runs, rows("daily_runs", run(3, FIRST))):
-        jobs.replace_campaign_days(sources.ad_campaign_rows, runs, warehouse)
-        jobs.replace_competitor_days(sources.competitor_listings, runs, warehouse)
+        ads.replace_campaign_days(sources.ad_campaign_rows, runs, warehouse)
+        competitors.replace_competitor_days(sources.competitor_listings, runs, warehouse)
     for name in ("campaigns", "competitor_products"):
         assert tuples(warehouse[name].read(), "report_date") == [(day(FOURTH),)]
 
 
 def test_a_backfill_adds_missed_days_once_and_yields_to_a_real_run(sources, rows, warehouse):
-    jobs.apply_runs(sources.daily_runs, sources.shop_orders, warehouse)
-    assert [jobs.backfill_daily_stats(sources.shop_orders, warehouse) for _ in range(2)] == [2, 0]
+    daily.apply_runs(sources.daily_runs, sources.shop_orders, warehouse)
+    assert [daily.backfill_daily_stats(sources.shop_orders, warehouse) for _ in range(2)] == [2, 0]
     assert tuples(warehouse["daily_stats"].read().where(F.isnull("run_id")), "shop_revenue") == [(0,), (50,)]
 
-    jobs.apply_runs(rows("daily_runs", run(3, SECOND)), sources.shop_orders, warehouse)
+    daily.apply_runs(rows("daily_runs", run(3, SECOND)), sources.shop_orders, warehouse)
     assert tuples(warehouse["daily_stats"].read(), "run_id") == [(None,), (1,), (2,), (3,)]
 
 
 def test_gap_lateness_and_recent_days(sources):
     orders = daily.day_orders(sources.shop_orders)
     stats = daily.daily_stats(sources.daily_runs, orders)
-    assert tuples(daily.attribution_gap(stats), "gap", "direction") == [(-5, "below")]
+    assert tuples(daily.gaps_per_day(stats), "gap", "direction") == [(-5, "below")]
     late = tuples(
         daily.late_orders(sources.daily_runs, orders), "run_id", "late_orders", "late_revenue", "max_delay_hours"
     )
     assert late == [(1, 1, 3, 5), (2, 0, 0, None)]
-    assert tuples(daily.recent_revenue_days(stats), "period_label") == [("2024-03-01 ~ 2024-03-04 (2일간)",)]
-    assert daily.recent_revenue_days(stats, 1).isEmpty()
-    assert tuples(daily.recent_revenue_days(stats.where(F.col("has_shop"))), "period_label") == [("2024-03-01 하루",)]
+    assert tuples(daily.days_with_revenue(stats), "period_label") == [("2024-03-01 ~ 2024-03-04 (2일간)",)]
+    assert daily.days_with_revenue(stats, 1).isEmpty()
+    assert tuples(daily.days_with_revenue(stats.where(F.col("has_shop"))), "period_label") == [("2024-03-01 하루",)]
 
 
 def test_only_briefings_are_repaired(rows):
@@ -128,10 +127,10 @@ def test_which_later_replies_replace_an_analysis(rows, warehouse):
         reply(8, FIRST, {}, "c"),
     ]
     for batch in (earlier, later, earlier):
-        jobs.upsert_briefing_analyses(rows("model_replies", *batch), warehouse)
-        jobs.upsert_competitor_analyses(rows("model_replies", *batch), warehouse)
+        analyses.upsert_briefing_analyses(rows("model_replies", *batch), warehouse)
+        analyses.upsert_competitor_analyses(rows("model_replies", *batch), warehouse)
 
-    briefings = tuples(jobs.read_briefing_analyses(warehouse).drop("report_date"))
+    briefings = tuples(analyses.read_briefing_analyses(warehouse).drop("report_date"))
     assert briefings == [(1, "kept", [], [], ["한글"]), (5, "", [], [], [])]
     assert tuples(warehouse["briefing_analysis"].read(), "optimization_suggestions") == [('["한글"]',), ("[]",)]
     assert tuples(warehouse["competitor_analysis"].read(), "brand", "highlight") == [("a", "kept"), ("b", "분석 데이터 부족")]

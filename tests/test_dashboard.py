@@ -5,9 +5,7 @@ import re
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
-from storetally.jobs.customers import write_dashboard
-from storetally.operators.customers import customer_summary, purchases
-from storetally.operators.dashboard import dashboard_documents
+from storetally.customers import customer_summary, dashboard_documents, purchases, write_dashboard
 from tests.records import order
 from tests.support import tuples
 

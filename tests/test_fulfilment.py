@@ -5,8 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from storetally.jobs.orders import export_order_lines, export_picking_list
-from storetally.operators import fulfilment
+from storetally.orders import (
+    export_order_lines,
+    export_picking_list,
+    memo_order_details,
+    orders_to_ship,
+    reconcile_orders,
+    top_backlog_families,
+    waiting_lines,
+)
 from tests.records import day, item, oms_order, order
 from tests.support import tuples
 
@@ -36,14 +43,14 @@ def orders(rows):
 
 
 def test_the_backlog_follows_the_latest_status(orders):
-    waiting = tuples(fulfilment.waiting_orders(orders), "order_no", "line_count", "waiting_qty")
+    waiting = tuples(orders_to_ship(orders), "order_no", "line_count", "waiting_qty")
     assert waiting == [("bare", 0, 0), ("misdated", 1, 1), ("waiting", 2, 3)]
-    families = tuples(fulfilment.top_backlog_families(fulfilment.waiting_lines(orders)))
+    families = tuples(top_backlog_families(waiting_lines(orders)))
     assert families == [(1, "tee", 3, 2, 3), (2, "기타", 1, 2, 3)]
 
 
 def test_an_order_with_active_memos_is_listed_once(orders):
-    (noted,) = fulfilment.memo_order_details(orders).collect()
+    (noted,) = memo_order_details(orders).collect()
     assert (noted.order_no, noted.memos) == ("misdated", [("a", "", "", "N"), ("", "", "", "N")])
 
 
@@ -76,7 +83,7 @@ def test_reconciliation(rows):
         order(5, no=""),
     )
     oms = rows("oms_orders", oms_order(1, "a"), oms_order(2, "b", payment_price=6), oms_order(3, "d"), oms_order(4, ""))
-    assert tuples(fulfilment.reconcile_orders(shop, oms).drop("oms_status")) == [
+    assert tuples(reconcile_orders(shop, oms).drop("oms_status")) == [
         ("a", "match", 0, 0, 2, 1),
         ("b", "amount_differs", 5, 6, 1, 1),
         ("c", "shop_only", 1_000, None, 1, 0),

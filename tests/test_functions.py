@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from storetally.functions import ads, chat, customers, dates, json_text, numbers, orders, products, replies, text
+from storetally import ads, analyses, chat, columns, customers, orders, products, sales
 from tests.records import day
 
 ACTIONS = "array<struct<action_type: string, value: string>>"
@@ -26,64 +26,64 @@ def check(rows):
 
 def test_strip_removes_unicode_white_space_only_at_the_ends(check):
     wide, invisible = "\N{IDEOGRAPHIC SPACE}", "\N{ZERO WIDTH SPACE}"
-    check(text.strip, "string", {f"\t\xa0김 가{wide}\n": "김 가", f" {wide}": "", invisible: invisible, None: None})
+    check(columns.strip, "string", {f"\t\xa0김 가{wide}\n": "김 가", f" {wide}": "", invisible: invisible, None: None})
 
 
 def test_truncate_counts_code_points(check):
-    check(lambda x: text.truncate_text(x, 3), "string", {"가🔥다": "가🔥다", "가🔥다라": "가🔥다...", None: None})
-    check(lambda x: text.truncate_text(x, 5, keep=2), "string", {"abcde": "abcde", "abcdef": "ab..."})
+    check(lambda x: columns.truncate_text(x, 3), "string", {"가🔥다": "가🔥다", "가🔥다라": "가🔥다...", None: None})
+    check(lambda x: columns.truncate_text(x, 5, keep=2), "string", {"abcde": "abcde", "abcdef": "ab..."})
 
 
 def test_escape_html(check):
-    check(text.escape_html, "string", {'<a b="&">': "&lt;a b=&quot;&amp;&quot;&gt;", None: ""})
+    check(columns.escape_html, "string", {'<a b="&">': "&lt;a b=&quot;&amp;&quot;&gt;", None: ""})
 
 
 def test_only_plain_decimals_are_numbers(check):
     others = ["1e3", "1,000", " 2", "2\n", ".5", "NaN", "Infinity", "1d", "n/a", "١٢", "", None]
-    check(numbers.decimal_or_zero, "string", {"-12.5": -12.5, "+007": 7.0, **dict.fromkeys(others, 0.0)})
+    check(columns.decimal_or_zero, "string", {"-12.5": -12.5, "+007": 7.0, **dict.fromkeys(others, 0.0)})
 
 
 def test_whole_part_truncates_without_losing_digits(check):
     others = ["1,000", "2개", "\t2", "9" * 30, "", None]
     exact = {"2.7": 2, " -2.7 ": -2, "-0.5": 0, "+3": 3, "9007199254740993": 9007199254740993}
-    check(numbers.whole_part, "string", {**exact, **dict.fromkeys(others)})
+    check(columns.whole_part, "string", {**exact, **dict.fromkeys(others)})
 
 
 def test_rounding_agrees_with_python(check):
     values = [top / bottom for top in range(-300, 1200) for bottom in (8, 40, 200, 1000)]
-    check(lambda x: numbers.round_exact(x, 2), "double", [(value, round(value, 2)) for value in values])
-    check(numbers.round_whole, "double", [(value, round(value)) for value in values])
+    check(lambda x: columns.round_exact(x, 2), "double", [(value, round(value, 2)) for value in values])
+    check(columns.round_whole, "double", [(value, round(value)) for value in values])
 
 
 def test_numbers_as_text(check):
-    check(numbers.grouped, "double", {1234.5: "1,234", 1235.5: "1,236", -0.3: "0", -1000.0: "-1,000"})
-    check(numbers.ungrouped, "double", {1234.5: "1234", 0.5: "0"})
-    check(numbers.shortest_decimal, "double", {3.0: "3.0", 2.67: "2.67", 0.0: "0.0", 12345678.9: "12345678.9"})
+    check(columns.grouped, "double", {1234.5: "1,234", 1235.5: "1,236", -0.3: "0", -1000.0: "-1,000"})
+    check(columns.ungrouped, "double", {1234.5: "1234", 0.5: "0"})
+    check(columns.shortest_decimal, "double", {3.0: "3.0", 2.67: "2.67", 0.0: "0.0", 12345678.9: "12345678.9"})
 
 
 def test_a_day_changes_at_the_shops_midnight(check):
     cases = {1704034799: day("2023-12-31"), 1704034800: day("2024-01-01"), 0: None, -5: None, 2**62: None, None: None}
-    check(dates.epoch_to_local_date, "bigint", cases)
+    check(columns.epoch_to_local_date, "bigint", cases)
     summer_time = {1719784799: day("2024-06-30"), 1719784800: day("2024-07-01")}
-    check(lambda x: dates.epoch_to_local_date(x, "Europe/Berlin"), "bigint", summer_time)
+    check(lambda x: columns.epoch_to_local_date(x, "Europe/Berlin"), "bigint", summer_time)
 
 
 def test_dates_must_be_real_and_complete(check):
     bad = dict.fromkeys(["2025-02-30", "0000-01-01", "2024-2-3", "2024/02-29", "20240229", " 2024-02-29", "", None])
     leap_day = day("2024-02-29")
-    check(dates.leading_date, "string", {"2024-02-29T23:59:59Z": leap_day, "2024/02/29": None, **bad})
-    check(dates.spreadsheet_date, "string", {"2024/02/29 10:00": leap_day, "2024.02.29": leap_day, **bad})
-    check(dates.exact_date, "string", {"2024-02-29": leap_day, "2024-02-29 ": None, **bad})
-    check(dates.iso_minute, "string", {"2025-02-30T23:59:59Z": "2025-02-30 23:59", None: ""})
+    check(columns.leading_date, "string", {"2024-02-29T23:59:59Z": leap_day, "2024/02/29": None, **bad})
+    check(columns.spreadsheet_date, "string", {"2024/02/29 10:00": leap_day, "2024.02.29": leap_day, **bad})
+    check(columns.exact_date, "string", {"2024-02-29": leap_day, "2024-02-29 ": None, **bad})
+    check(columns.iso_minute, "string", {"2025-02-30T23:59:59Z": "2025-02-30 23:59", None: ""})
 
 
 def test_a_sunday_is_a_week_by_itself(check):
     monday, saturday, sunday = day("2024-01-08"), day("2024-01-13"), day("2024-01-14")
-    check(dates.report_week_start, "date", {monday: monday, saturday: monday, sunday: sunday})
+    check(columns.report_week_start, "date", {monday: monday, saturday: monday, sunday: sunday})
 
 
 def test_staleness(check):
-    check(dates.is_stale, "int", {1: False, 2: True, None: False})
+    check(columns.is_stale, "int", {1: False, 2: True, None: False})
 
 
 def test_tier_limits(check):
@@ -101,12 +101,12 @@ def test_phone_display(check):
 
 def test_product_code(check):
     found = {"Tee [AB12한글]": "AB12한글", "[NEW] Tee [AB12]": "NEW", "[a] [AB_1]": "AB_1"}
-    check(products.product_code, "string", {**found, **dict.fromkeys(["[A1]", "[ab12]", "[AB12-B]", ""], "")})
+    check(sales.product_code, "string", {**found, **dict.fromkeys(["[A1]", "[ab12]", "[AB12-B]", ""], "")})
 
 
 def test_product_family(check):
     cases = {" Tee [AB12]": "Tee", "[AB12] Tee": "", "x" * 19 + " yz": "x" * 19 + " ", "": "기타", None: "기타"}
-    check(products.product_family, "string", cases)
+    check(orders.product_family, "string", cases)
 
 
 def test_an_undated_line_has_no_season(check):
@@ -201,23 +201,23 @@ def test_json_validity_agrees_with_python(check):
         )
 
     cases = [(candidate, is_json_object(candidate)) for candidate in texts] + [(None, False)]
-    check(json_text.is_object, "string", cases)
+    check(columns.is_object, "string", cases)
     fields = "n: bigint, list: array<struct<a: double, s: string>>"
-    check(lambda x: json_text.parse_object(x, fields).isNotNull(), "string", cases)
+    check(lambda x: columns.parse_object(x, fields).isNotNull(), "string", cases)
 
 
 def test_a_wrongly_typed_field_spoils_only_itself(check):
-    check(lambda x: json_text.parse_object(x, "a: int, b: int")["b"], "string", {'{"a": {"x": []}, "b": 2}': 2})
+    check(lambda x: columns.parse_object(x, "a: int, b: int")["b"], "string", {'{"a": {"x": []}, "b": 2}': 2})
 
 
 def test_lists_as_json_text(check):
-    check(json_text.encode_list, "array<string>", [(["한글", None], '["한글",null]'), (None, "[]")])
+    check(columns.encode_list, "array<string>", [(["한글", None], '["한글",null]'), (None, "[]")])
     cases = {'[{"a": 1}]': [(1,)], '{"a": 1}': [], '[{"a"': [], "": [], None: []}
-    check(lambda x: json_text.decode_list(x, "struct<a: int>"), "string", cases)
+    check(lambda x: columns.decode_list(x, "struct<a: int>"), "string", cases)
 
 
 def test_fences_and_repair(check):
     # Made-up model replies.
     fenced = {"Sure!\n```json\n{}\n``` or ```[]```": "{}", "```JSON {}": "JSON {}", "json {} ": "json {}", None: ""}
-    check(replies.unfence, "string", fenced)
-    check(replies.repair_json, "string", {"{\n}\nbye": "{\n}", '{"a": [{\n}, {"b': '{"a": [{\n}]}', '{"a": 1': None})
+    check(analyses.unfence, "string", fenced)
+    check(analyses.repair_json, "string", {"{\n}\nbye": "{\n}", '{"a": [{\n}, {"b': '{"a": [{\n}]}', '{"a": 1': None})

@@ -3,7 +3,7 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from storetally.operators import customers
+from storetally import customers
 from tests.records import order
 from tests.support import tuples
 
@@ -26,7 +26,7 @@ def test_customer_totals_add_up_however_the_orders_are_partitioned(rows, drawn):
     summary = customers.customer_summary(customers.purchases(orders))
     assert tuples(summary) == tuples(customers.customer_summary(customers.purchases(rearranged)))
 
-    coverage, kpis = customers.payment_coverage(orders).first(), customers.customer_kpis(summary).first()
+    coverage, kpis = customers.count_paid_orders(orders).first(), customers.headline_figures(summary).first()
     assert kpis.revenue == coverage.paid_amount - coverage.keyless_amount
     per_view = customers.tier_distribution(summary).groupBy("dimension").sum("customers")
     assert tuples(per_view) == [("amount", kpis.customers), ("count", kpis.customers)]

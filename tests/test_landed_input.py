@@ -2,13 +2,12 @@
 
 import json
 
-from storetally.jobs.daily import report_impossible_times
-from storetally.jobs.ingest import audited_pages, ingest_pages, landed_orders, quarantine_table, stage_orders
-from storetally.jobs.landed_days import LandedDays, run_landed_days
-from storetally.jobs.sales import read_product_sales, refresh_sales
-from storetally.plans import pages as queries
-from storetally.sources import pages
-from storetally.sources.tables import read_oms_orders
+from storetally import ingest, landed
+from storetally.daily import report_impossible_times
+from storetally.ingest import audited_pages, ingest_pages, landed_orders, quarantine_table, stage_orders
+from storetally.inputs import LINE_FIELDS, oms_schema
+from storetally.landed import LandedDays, run_landed_days
+from storetally.sales import read_product_sales, refresh_sales
 from tests.records import ad, day, item, oms_order, order, page, shop_body
 from tests.support import tuples
 
@@ -44,7 +43,8 @@ def test_crawls_landed_apart_leave_the_newer_ones_lines_however_they_come_again(
     older, newer = [("A", "OSS02"), ("B", "")], [("A", "OSS04"), ("B", ""), ("C", "")]
     for number, landed in enumerate(([first], [second], [first], [first, second])):
         stage_orders(rows("api_pages", *landed), tmp_path / str(number))
-        refresh_sales(read_oms_orders(spark, tmp_path / str(number)), warehouse)
+        extracts = spark.read.schema(oms_schema(LINE_FIELDS)).parquet(f"{tmp_path}/{number}/oms_orders.parquet")
+        refresh_sales(extracts, warehouse)
         assert tuples(read_product_sales(warehouse), "order_no", "status") == (newer if number else older)
 
 
@@ -61,7 +61,7 @@ def test_sales_come_from_each_days_latest_complete_crawl(spark, data_dir):
         oms_page(3, 3, {"A": "OSS08"}, total_pages=2),
         oms_page(4, 4, {"D": "OSS01"}, on="2025-02-30"),
     ]
-    lines = queries.landed_sales_refresh(spark, data_dir(api_pages=responses))
+    lines = landed.landed_sales_refresh(spark, data_dir(api_pages=responses))
     assert tuples(lines, "order_no", "yearmonth", "qty", "price", "status") == [
         ("A", "2025-02", 1, 0, "OSS04"),
         ("B", "2025-02", 1, 0, ""),
@@ -72,15 +72,15 @@ def test_sales_come_from_each_days_latest_complete_crawl(spark, data_dir):
 def test_landing_twice_changes_no_table(spark, rows, warehouse, tmp_path):
     for _ in range(2):
         responses = rows("api_pages", page(1, 1, 0, shop_body(order(1))), page(2, 1, 0, "<html>"))
-        pages.land_pages(responses, str(tmp_path / "landing"))
-    landed = pages.read_landed_pages(spark, str(tmp_path / "landing"))
+        ingest.land_pages(responses, str(tmp_path / "landing"))
+    landed = ingest.read_landed_pages(spark, str(tmp_path / "landing"))
     assert ingest_pages(landed, "shop", warehouse).count() == quarantine_table(warehouse, "shop").read().count() == 1
     assert tuples(landed_orders(landed, "shop_orders"), "order_no") == [("o1",)]
-    assert tuples(audited_pages(landed, pages.SHOP)[1], "good", "malformed") == [(1, 1)]
+    assert tuples(audited_pages(landed, ingest.SHOP)[1], "good", "malformed") == [(1, 1)]
 
 
 def test_a_broken_ad_crawl_never_displaces_a_whole_one(spark, data_dir):
-    days = queries.landed_ad_days(spark, data_dir(api_pages=WHOLE_ADS + BROKEN_ADS))
+    days = landed.landed_ad_days(spark, data_dir(api_pages=WHOLE_ADS + BROKEN_ADS))
     assert tuples(days, "report_date", "campaign_name", "spend", "roas", "cpa", "complete") == [
         (MARCH_1, None, 100, 1.5, 25, True),
         (MARCH_1, "a", 60, 2.5, 15, True),
@@ -91,7 +91,7 @@ def test_a_broken_ad_crawl_never_displaces_a_whole_one(spark, data_dir):
 
 def test_a_backlog_from_a_half_fetched_crawl_is_flagged(spark, data_dir, caplog):
     responses = [oms_page(1, 1, {"A": "OSS02", "B": "OSS02"}), oms_page(2, 2, {"B": "OSS02"}, total_pages=2)]
-    backlog = queries.landed_shipping_backlog(spark, data_dir(api_pages=responses))
+    backlog = landed.landed_shipping_backlog(spark, data_dir(api_pages=responses))
     assert tuples(backlog, "order_no", "complete") == [("A", True), ("B", False)]
     assert "1 order crawls are incomplete" in caplog.text
 

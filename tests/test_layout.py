@@ -1,22 +1,24 @@
-"""The packages depend on each other in one direction, and the documents name everything that there is."""
+"""The modules depend on each other in one direction, and the documents name everything that there is."""
 
 import ast
 from pathlib import Path
 
 import storetally
-from storetally.cli import COMMANDS
-from storetally.plans import named_queries
-from storetally.sources.schemas import TABLE_FIELDS
+from storetally.cli import COMMANDS, named_queries
+from storetally.inputs import TABLE_FIELDS
 
 PACKAGE = Path(storetally.__file__).parent
-LAYERS = "session functions storage scaling sources operators shop models jobs streaming plans cli __main__ llm".split()
+LAYERS = """
+    shared_sql columns storage scaling markup inputs xlsx orders sales products ads analyses competitors daily customers
+    customer_analytics ingest landed reports briefing chat chat_replies streaming cli __main__ llm
+""".split()
 
 
 def document(name: str) -> str:
     return (PACKAGE.parent / name).read_text("utf-8")
 
 
-def test_no_package_imports_a_later_one():
+def test_no_module_imports_a_later_one():
     for path in PACKAGE.rglob("*.py"):
         layer = Path(path.relative_to(PACKAGE).parts[0]).stem
         for node in ast.walk(ast.parse(path.read_text("utf-8"))):

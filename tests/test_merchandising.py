@@ -1,8 +1,8 @@
 """Returns, variants and the products of each customer tier."""
 
-from storetally.operators import merchandising
-from storetally.operators.customers import purchases
-from storetally.operators.fulfilment import product_lines
+from storetally import customer_analytics, products
+from storetally.customers import purchases
+from storetally.orders import product_lines
 from tests.records import item, line, oms_order, order
 from tests.support import tuples
 
@@ -10,14 +10,14 @@ from tests.support import tuples
 def test_returns_count_by_label_or_code_against_what_was_shipped(rows):
     statuses = {"취소": 2, "OSS08": 1, "환불": 1, "부분반품": 3, None: 3, "배송완료": -5}
     lines = [line("1", "tee", qty, status=status) for status, qty in statuses.items()]
-    rates = merchandising.return_rates(rows("stored_sales", *lines, line("2", "cap", status="OSS06")))
+    rates = products.return_rates(rows("stored_sales", *lines, line("2", "cap", status="OSS06")))
     assert tuples(rates) == [("cap", 1, 1, 0, 0, None), ("tee", 10, 2, 2, 600, 0.25)]
 
 
 def test_option_values_keep_their_commas_and_colons(rows):
     texts = {"size:M, note:at 10:30": 1, "size: M ": 2, "size:L, note:a, b": 1, "free": 9, "": 9, "size:S": 0}
     lines = [{**line("1", "tee", qty), "option_name": text} for text, qty in texts.items()]
-    assert tuples(merchandising.option_mix(rows("stored_sales", *lines)).drop("product")) == [
+    assert tuples(products.option_mix(rows("stored_sales", *lines)).drop("product")) == [
         ("note", "a, b", 1, 0.5),
         ("note", "at 10:30", 1, 0.5),
         ("size", "L", 1, 0.25),
@@ -41,7 +41,7 @@ def test_an_order_counts_once_for_the_tier_of_its_latest_customer(rows):
         oms_order(3, "plain", item("tee", None)),
         *(oms_order(seq, no, item("ignored")) for seq, no in enumerate(["unpaid", "unknown", ""], 4)),
     )
-    assert tuples(merchandising.tier_best_sellers(purchases(placed), product_lines(extracted), 2)) == [
+    assert tuples(customer_analytics.best_sellers_by_tier(purchases(placed), product_lines(extracted), 2)) == [
         ("10만원미만", 1, "tee", 1),
         ("40만원이상", 1, "coat", 2),
         ("40만원이상", 2, "belt", 1),

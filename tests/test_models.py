@@ -6,16 +6,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storetally.models.campaigns import campaign_response
-from storetally.models.demand import forecast_demand
-from storetally.models.intents import suggest_intents
-from storetally.models.repeat_buyers import customer_histories, score_repeat_buyers
-from storetally.models.segments import cluster_customers
-from storetally.operators.customers import customer_summary, purchases
-from storetally.plans.chat import chat_intent_model
-from storetally.plans.customers import QUARTER_END, YEAR_END
-from storetally.shop import Shop
+from storetally.ads import campaign_response
+from storetally.chat import chat_intent_model, suggest_intents
+from storetally.customer_analytics import (
+    QUARTER_END,
+    YEAR_END,
+    cluster_customers,
+    customer_histories,
+    score_repeat_buyers,
+)
+from storetally.customers import customer_summary, purchases
+from storetally.products import forecast_demand
 from tests.records import at, line, order
+from tests.shop import Shop
 from tests.support import assert_same_rows, tuples
 
 

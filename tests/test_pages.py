@@ -7,14 +7,23 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from storetally.jobs.customers import UpdateResult, export_customers_json, update_customers, update_log
-from storetally.jobs.ingest import ingest_pages, landed_orders, stage_orders
-from storetally.operators.crawls import crawl_completeness
-from storetally.operators.fulfilment import flatten_order_items, selects_order
-from storetally.sources import feeds, pages
-from storetally.sources.tables import read_table
-from storetally.storage.exports import read_json
-from storetally.storage.run_log import AlreadyRunning
+from storetally.ingest import (
+    OMS,
+    SHOP,
+    crawl_completeness,
+    decode_pages,
+    ingest_pages,
+    land_pages,
+    landed_orders,
+    read_landed_pages,
+    scan_oms_orders,
+    scan_shop_orders,
+    stage_orders,
+)
+from storetally.inputs import table_schema
+from storetally.landed import UpdateResult, export_customers_json, update_customers, update_log
+from storetally.orders import flatten_order_items, selects_order
+from storetally.storage import AlreadyRunning, read_json
 from tests.records import day, order, page, shop_body
 from tests.support import assert_same_rows, tuples
 
@@ -42,14 +51,14 @@ def test_the_latest_good_response_wins_and_broken_ones_are_set_aside(rows, wareh
 
 def test_landing_keeps_every_body(spark, rows, tmp_path):
     responses = rows("api_pages", *RESPONSES, page(10, 4, 0, '{\n "a": "\\u00e9\t"}'), page(11, 4, 0, ""))
-    pages.land_pages(responses, str(tmp_path))
-    assert_same_rows(pages.read_landed_pages(spark, str(tmp_path)).select(*responses.columns), responses)
+    land_pages(responses, str(tmp_path))
+    assert_same_rows(read_landed_pages(spark, str(tmp_path)).select(*responses.columns), responses)
 
 
 def test_wrong_types_cost_only_their_own_value(rows):
     records = [7, {"order_no": 12, "order_time": "soon", "payment": {"payment_amount": 5}}, None]
-    decoded = pages.decode_pages(rows("api_pages", page(1, 1, 0, {"code": 200, "data": {"list": records}})), pages.SHOP)
-    found = tuples(feeds.scan_shop_orders(decoded), "position", "order_no", "order_time", "payment.payment_amount")
+    decoded = decode_pages(rows("api_pages", page(1, 1, 0, {"code": 200, "data": {"list": records}})), SHOP)
+    found = tuples(scan_shop_orders(decoded), "position", "order_no", "order_time", "payment.payment_amount")
     assert found == [(1, None, None, None), (2, "12", None, 5), (3, None, None, None)]
 
 
@@ -65,7 +74,7 @@ def test_order_pages_by_recency_tab_and_date(rows):
         response(3, "early", "OSS02", "2025-01-31"),
         response(4, "on a later page", "OSS02", "2025-02-01"),
     ]
-    recent = feeds.scan_oms_orders(pages.decode_pages(rows("api_pages", *responses), pages.OMS), max_pages=3)
+    recent = scan_oms_orders(decode_pages(rows("api_pages", *responses), OMS), max_pages=3)
     lines = flatten_order_items(recent.where(selects_order(["OSS02"], day("2025-02-01"))), status="picked")
     number = str(10**25 + 1)
     found = tuples(lines, "order_no", "line_no", "product", "option_name", "qty", "price", "status")
@@ -75,7 +84,7 @@ def test_order_pages_by_recency_tab_and_date(rows):
 def test_crawl_audit(rows):
     huge_with_gap = [page(20 + number, 4, number, shop_body(pages=10**15)) for number in (-1, 0, 1, 3)]
     others = [page(30, 5, 1, {"code": 200, "data": {"list": []}}), page(31, 6, 0, shop_body(pages=0))]
-    audit = crawl_completeness(pages.decode_pages(rows("api_pages", *RESPONSES, *huge_with_gap, *others), pages.SHOP))
+    audit = crawl_completeness(decode_pages(rows("api_pages", *RESPONSES, *huge_with_gap, *others), SHOP))
     assert tuples(audit.drop("feed")) == [
         (1, 3, 1, 0, 1, 2, 0, None, True),
         (2, 1, 0, 1, 0, 2, 1, 1, False),
@@ -100,7 +109,8 @@ def test_an_update_uses_complete_crawls_only(rows, warehouse):
 
 def test_staged_orders_come_from_complete_crawls_and_keep_their_numbers(spark, rows, tmp_path):
     assert stage_orders(rows("api_pages", *RESPONSES), tmp_path) == {"shop_orders": 3, "oms_orders": 0}
-    assert tuples(read_table(spark, tmp_path, "shop_orders"), "seq", "order_no") == [(2, "o2"), (3, "o3"), (4, "o5")]
+    shop_orders = spark.read.schema(table_schema("shop_orders")).parquet(f"{tmp_path}/shop_orders.parquet")
+    assert tuples(shop_orders, "seq", "order_no") == [(2, "o2"), (3, "o3"), (4, "o5")]
     with pytest.raises(FileExistsError):
         stage_orders(rows("api_pages"), tmp_path)
 

@@ -8,10 +8,10 @@ from importlib import import_module
 import pyarrow.parquet as pq
 import pytest
 
-from storetally.plans import named_queries
-from storetally.plans.reports_sql import DAILY_DIGEST_VALUES
-from storetally.sources.exports import NoExports
-from storetally.sources.schemas import TABLE_FIELDS
+from storetally.cli import named_queries
+from storetally.inputs import TABLE_FIELDS
+from storetally.reports import DAILY_DIGEST_VALUES
+from storetally.sales import NoExports
 from tests.support import assert_same_rows, duckdb_over, physical_plan, write_tables
 
 QUERIES = named_queries()
@@ -100,7 +100,7 @@ def test_query(outcomes, name):
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unwanted not in plan
 
-    statement = getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
+    statement = getattr(import_module(QUERIES[name].__module__), name.upper(), None)
     if name == "daily_digest":
         result, statement = result.drop_columns("digest"), DAILY_DIGEST_VALUES
     if statement:

@@ -7,10 +7,9 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from storetally.operators import baskets as companions
-from storetally.operators import products
-from storetally.operators.baskets import bought_together
-from storetally.storage.scratch import materialize
+from storetally import products
+from storetally.products import bought_together
+from storetally.storage import materialize
 from tests.records import line
 from tests.support import tuples
 
@@ -49,7 +48,7 @@ def test_an_order_that_spans_years_counts_once_across_them(sales):
 
 
 def test_a_month_that_cancels_out_differs_from_an_empty_one(sales):
-    grid = tuples(products.monthly_quantity_grid(sales), "year", "m05", "m06", "total_qty")
+    grid = tuples(products.units_by_month(sales), "year", "m05", "m06", "total_qty")
     assert grid == [(2023, None, None, 1), (2024, None, 0, 6)]
 
 
@@ -86,15 +85,15 @@ def test_a_giant_order_is_not_paired_up(spark, as_if_large):
 
 
 def test_overlapping_bulk_orders_give_rows_in_proportion_to_their_lines(spark, monkeypatch):
-    written, count_tiles = [], companions._best_in_tiles
+    written, count_tiles = [], products._best_in_tiles
 
     def counted(rows):
         rows = materialize(rows)
         written[-1] += rows.count()
         return rows
 
-    monkeypatch.setattr(companions, "materialize", counted)
-    monkeypatch.setattr(companions, "_best_in_tiles", lambda *arguments: counted(count_tiles(*arguments)))
+    monkeypatch.setattr(products, "materialize", counted)
+    monkeypatch.setattr(products, "_best_in_tiles", lambda *arguments: counted(count_tiles(*arguments)))
     for catalog in (1_000, 2_000):
         written.append(0)
         half_of_all = spark.range(16 * catalog).where(F.hash("id") > 0)

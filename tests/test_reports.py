@@ -6,16 +6,15 @@ from pathlib import Path
 
 import pytest
 
-from storetally.jobs.daily import DailySources, read_briefing_analyses, run_daily, upsert_briefing_analyses
-from storetally.jobs.morning import NoRun, run_morning
-from storetally.jobs.reports import CommentaryResult, DailyTables, daily_prompts, write_commentary, write_reports
-from storetally.jobs.sales import read_product_sales
-from storetally.operators import reports
-from storetally.operators.commentary import LanguageModel
-from storetally.operators.documents import report_documents
-from storetally.shop import Shop
-from storetally.storage.scratch import materialize
+from storetally import reports
+from storetally.analyses import read_briefing_analyses, upsert_briefing_analyses
+from storetally.briefing import CommentaryResult, LanguageModel, NoRun, daily_prompts, run_morning, write_commentary
+from storetally.daily import DailySources, run_daily
+from storetally.reports import DailyTables, report_documents, write_reports
+from storetally.sales import read_product_sales
+from storetally.storage import materialize
 from tests.records import ad, day, item, listing, oms_order, order, reply, run
+from tests.shop import Shop
 from tests.support import assert_same_rows, tuples
 
 
@@ -47,7 +46,7 @@ def test_the_summary_line_uses_the_best_evidence(shop):
 
 def test_a_digest_shows_what_there_is_and_nothing_else(shop):
     (full,), _, (bare,) = tuples(
-        reports.daily_digest(shop.daily_stats, shop.campaigns, shop.competitor_analyses), "digest"
+        reports.digest_texts(shop.daily_stats, shop.campaigns, shop.competitor_analyses), "digest"
     )
     for expected in (
         "2024-03-01", "1,000원", "3.0x (양호)", "2.5건", "400원", "12,345원", "캠페인5 / 5,000원 / ROAS 0.5x", "모자 인기"
@@ -57,13 +56,13 @@ def test_a_digest_shows_what_there_is_and_nothing_else(shop):
 
 
 def test_the_latest_briefing_may_carry_older_commentary(shop):
-    briefing = reports.latest_briefing(shop.daily_stats, shop.briefings, day("2024-03-05"))
+    briefing = reports.current_briefing(shop.daily_stats, shop.briefings, day("2024-03-05"))
     shown = tuples(briefing, "report_date", "stale", "shop_revenue", "analysis_date")
     assert shown == [(day("2024-03-03"), True, None, day("2024-03-01"))]
 
 
 def test_every_day_gets_one_escaped_report_that_links_to_its_parts(shop, tmp_path):
-    write_reports(DailyTables.computed(shop), tmp_path)
+    write_reports(DailyTables.computed(shop.spark, shop.data_dir), tmp_path)
     files = {path.name: path.read_text("utf-8") for path in Path(tmp_path, "reports").glob("*.html")}
     days = [f"report_2024-03-0{number}.html" for number in (1, 2, 3)]
     parts = re.findall('href="(.*?)"', files[days[0]])
@@ -84,7 +83,7 @@ def test_a_long_campaign_table_only_has_more_parts(shop):
 
 
 def test_prompts_carry_the_days_figures(shop):
-    composed = daily_prompts(DailyTables.computed(shop)).collect()
+    composed = daily_prompts(DailyTables.computed(shop.spark, shop.data_dir)).collect()
     prompts = {(str(row.report_date), row.brand): row.prompt for row in composed}
     assert sorted(prompts) == [("2024-03-01", ""), ("2024-03-01", "rival"), ("2024-03-02", "")]
     record = json.loads(prompts["2024-03-01", ""].rpartition("\n\n")[2])
@@ -107,7 +106,7 @@ def test_every_campaign_is_in_one_part_and_a_restated_day_is_asked_again(spark,
     def prompts_of(spend):
         campaigns = [ad(1000 - n // 2, seq=n, run_id=1, campaign_name=f"c{n}") for n in range(100)]
         folder = data_dir(daily_runs=[run(1, "2024-03-01", ad(spend))], ad_campaign_rows=campaigns)
-        return materialize(daily_prompts(DailyTables.computed(Shop(spark, folder))))
+        return materialize(daily_prompts(DailyTables.computed(spark, folder)))
 
     first, restated, names = prompts_of(1_000), prompts_of(9_000), [f"c{n}" for n in range(100)]
     parts = [re.findall(r'"(c\d+)"', prompt) for _, prompt in tuples(first, "part", "prompt")]
@@ -132,7 +131,7 @@ def test_commentary_retries_and_later_asks_only_what_is_missing(shop, warehouse)
             raise TimeoutError("busy")
         return '{"overall_assessment": "first"}'
 
-    prompts = daily_prompts(DailyTables.computed(shop))
+    prompts = daily_prompts(DailyTables.computed(shop.spark, shop.data_dir))
     assert write_commentary(prompts, LanguageModel(flaky, first_pause_seconds=0), warehouse) == CommentaryResult(2, 1)
     assert tuples(warehouse["model_errors"].read(), "brand", "error") == [("rival", "TimeoutError: busy")]
     assert write_commentary(prompts, LanguageModel(lambda _: '{"gap": "second"}'), warehouse) == CommentaryResult(1, 0)
@@ -152,7 +151,7 @@ def test_new_commentary_replaces_an_analysis_that_came_as_input(rows, warehouse)
 
 def test_stored_tables_tell_the_same_as_the_input(spark, shop, warehouse):
     run_daily(DailySources.read(spark, shop.data_dir), warehouse)
-    stored, computed = DailyTables.stored(warehouse), DailyTables.computed(shop)
+    stored, computed = DailyTables.stored(warehouse), DailyTables.computed(shop.spark, shop.data_dir)
     for name, table in vars(stored).items():
         assert_same_rows(table, getattr(computed, name).select(*table.columns))
     assert DailyTables.stored(warehouse, day("2024-03-02")).campaigns.isEmpty()

@@ -10,13 +10,27 @@ from zipfile import ZipFile, is_zipfile
 
 import pytest
 
-from storetally.jobs import sales
-from storetally.operators.sales_lines import export_sales, file_layouts, load_audit, typed_export_lines
-from storetally.plans.sales import sales_workbook_load
-from storetally.sources import layouts
-from storetally.sources.exports import NoExports, decode_workbooks, read_csv_exports, read_workbook_files
-from storetally.sources.tables import read_table
-from storetally.sources.xlsx import STREAM_FROM_BYTES, first_sheet
+from storetally.inputs import table_schema
+from storetally.sales import (
+    CURRENT_CELLS,
+    LEGACY_CELLS,
+    LoadResult,
+    NoExports,
+    decode_workbooks,
+    export_sales,
+    file_layouts,
+    load_audit,
+    load_exports,
+    load_workbooks,
+    overwrite_product_sales,
+    read_csv_exports,
+    read_product_sales,
+    read_workbook_files,
+    refresh_sales,
+    sales_workbook_load,
+    typed_export_lines,
+)
+from storetally.xlsx import STREAM_FROM_BYTES, first_sheet
 from tests.records import day, item, line, oms_order
 from tests.support import tuples
 
@@ -32,17 +46,17 @@ def cells(layout: dict[str, int], **values) -> list:
 FILES = [
     [
         ["heading"] * 54,
-        cells(layouts.CURRENT, order_no="1", order_date="soon", product="tee", qty="9"),
-        cells(layouts.CURRENT, order_no="1", order_date="2024.03.01 10:00", product=" tee ", qty="2.7", price="1,000"),
-        cells(layouts.CURRENT, order_no="1", order_date="2024-03-01", product="tee", qty="5"),
-        cells(layouts.CURRENT, order_date="2024-03-02", product=" ", option_name='28", blue', price="-7"),
+        cells(CURRENT_CELLS, order_no="1", order_date="soon", product="tee", qty="9"),
+        cells(CURRENT_CELLS, order_no="1", order_date="2024.03.01 10:00", product=" tee ", qty="2.7", price="1,000"),
+        cells(CURRENT_CELLS, order_no="1", order_date="2024-03-01", product="tee", qty="5"),
+        cells(CURRENT_CELLS, order_date="2024-03-02", product=" ", option_name='28", blue', price="-7"),
         ["total"],
     ],
     [
         ["heading"] * 55,
-        cells(layouts.LEGACY, order_no="1", order_date="2021-01-01", product="tee", option_name="", qty="7"),
-        cells(layouts.LEGACY, order_no="2", order_date="2021/01/01", product="tee", qty="two", status="done"),
-        cells(layouts.LEGACY, order_no="3", order_date="2021-01-01"),
+        cells(LEGACY_CELLS, order_no="1", order_date="2021-01-01", product="tee", option_name="", qty="7"),
+        cells(LEGACY_CELLS, order_no="2", order_date="2021/01/01", product="tee", qty="two", status="done"),
+        cells(LEGACY_CELLS, order_no="3", order_date="2021-01-01"),
     ],
     [["heading"] * 38],
 ]
@@ -61,10 +75,10 @@ def export_rows(rows):
 
 def test_a_load_cleans_deduplicates_and_can_be_repeated(export_rows, warehouse):
     for _ in range(2):
-        assert sales.load_exports(export_rows, warehouse) == sales.LoadResult(merged=8, valid=5, duplicates=2, stored=3)
+        assert load_exports(export_rows, warehouse) == LoadResult(merged=8, valid=5, duplicates=2, stored=3)
     with pytest.raises(NoExports):
-        sales.load_exports(export_rows.limit(0), warehouse)
-    assert tuples(sales.read_product_sales(warehouse), *SHOWN) == LOADED
+        load_exports(export_rows.limit(0), warehouse)
+    assert tuples(read_product_sales(warehouse), *SHOWN) == LOADED
 
 
 def test_the_audit_charges_a_duplicate_to_the_losing_file(export_rows):
@@ -86,8 +100,8 @@ def write_csv(path, table) -> str:
 
 def test_csv_files_load_in_the_order_given(spark, warehouse, tmp_path, caplog):
     paths = [write_csv(tmp_path / f"내려받기 ({9 - number}).csv", file) for number, file in enumerate(FILES)]
-    sales.load_exports(read_csv_exports(spark, [str(tmp_path / "absent.csv"), *paths]), warehouse)
-    assert tuples(sales.read_product_sales(warehouse), *SHOWN) == LOADED
+    load_exports(read_csv_exports(spark, [str(tmp_path / "absent.csv"), *paths]), warehouse)
+    assert tuples(read_product_sales(warehouse), *SHOWN) == LOADED
     assert "absent.csv" in caplog.text
     with pytest.raises(NoExports):
         read_csv_exports(spark, [str(tmp_path / "absent.csv")])
@@ -156,22 +170,22 @@ def test_unreadable_workbooks_are_skipped_and_listed(spark, rows, warehouse, tmp
         (tmp_path / "in" / name).write_bytes(content)
     missing = rows("export_workbooks", (9, "d.xlsx", None))
 
-    sales.load_workbooks(read_workbook_files(spark, [str(tmp_path / "in")]).unionByName(missing), warehouse)
-    found = tuples(sales.read_product_sales(warehouse), "order_no", "order_date", "product_code")
+    load_workbooks(read_workbook_files(spark, [str(tmp_path / "in")]).unionByName(missing), warehouse)
+    found = tuples(read_product_sales(warehouse), "order_no", "order_date", "product_code")
     assert found == [("7", day("2024-03-01"), "AB1")]
     report = tuples(warehouse["workbook_report"].read(), "file_name", "layout", "data_rows", "problem")
     assert report[0] == ("a.xlsx", "legacy", 1, None)
     assert [problem.split(":")[0] for *_, problem in report[1:]] == ["unreadable", "unreadable", "missing"]
 
     with pytest.raises(NoExports):
-        sales.load_workbooks(missing, warehouse)
-    assert sales.read_product_sales(warehouse).count() == 1
+        load_workbooks(missing, warehouse)
+    assert read_product_sales(warehouse).count() == 1
 
 
 @pytest.mark.parametrize("width", [54, 55, 59, 70])
 def test_blank_header_cells_count_toward_the_layout(spark, rows, tmp_path, width):
     header = ['a, "b",\nc' * 20] * 50 + [None] * (width - 50)
-    data = cells(layouts.LEGACY if width >= 55 else layouts.CURRENT, order_no="1", order_date="2024-03-01", product="t")
+    data = cells(LEGACY_CELLS if width >= 55 else CURRENT_CELLS, order_no="1", order_date="2024-03-01", product="t")
     filled = '<c t="inlineStr"><is><t>{}</t></is></c>'
     texts = ([filled.format(cell) if cell else "<c/>" for cell in row] for row in (header, data))
     sheet = workbook("".join(f"<row>{''.join(row)}</row>" for row in texts))
@@ -210,7 +224,8 @@ def rows_by_dom(content: bytes):
 
 
 def test_the_sample_workbooks_load_like_their_cells(spark, rows, sample_dir):
-    stored = read_table(spark, sample_dir, "export_workbooks").collect()
+    workbooks = spark.read.schema(table_schema("export_workbooks")).parquet(f"{sample_dir}/export_workbooks.parquet")
+    stored = workbooks.collect()
     files = [file for file in stored if is_zipfile(BytesIO(file.workbook))]
     decoded = [(file.file_id, number, "", row) for file in files for number, row in rows_by_dom(file.workbook)]
     expected = tuples(export_sales(rows("export_rows", *decoded)), *SHOWN)
@@ -246,14 +261,14 @@ def test_refreshing_in_any_order_equals_applying_extracts_one_by_one(rows, wareh
         replaced = {on for _, on, _ in lines if on}
         expected = [(no, on, status) for no, on, status in expected if not (status and on in replaced)] + lines
 
-    sales.overwrite_product_sales(rows("stored_sales", *stored), warehouse)
+    overwrite_product_sales(rows("stored_sales", *stored), warehouse)
     chance.shuffle(extracted)
     for batch in (extracted[:15], extracted[15:], extracted[10:30], []):
-        sales.refresh_sales(rows("oms_orders", *batch), warehouse)
-    assert tuples(sales.read_product_sales(warehouse), "order_no", "order_date", "status") == sorted(expected)
+        refresh_sales(rows("oms_orders", *batch), warehouse)
+    assert tuples(read_product_sales(warehouse), "order_no", "order_date", "status") == sorted(expected)
 
 
 def test_a_first_row_that_looks_like_data_is_still_the_header(rows, warehouse):
-    data = cells(layouts.CURRENT, order_no="1", order_date="2024-03-01", product="tee")
-    loaded = sales.load_exports(rows("export_rows", (1, 1, "f", data), (1, 2, "f", data)), warehouse)
-    assert loaded == sales.LoadResult(merged=1, valid=1, duplicates=0, stored=1)
+    data = cells(CURRENT_CELLS, order_no="1", order_date="2024-03-01", product="tee")
+    loaded = load_exports(rows("export_rows", (1, 1, "f", data), (1, 2, "f", data)), warehouse)
+    assert loaded == LoadResult(merged=1, valid=1, duplicates=0, stored=1)

@@ -6,15 +6,19 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from storetally.operators import daily, products
-from storetally.operators.documents import paged
-from storetally.plans import customers, orders
-from storetally.scaling.components import connected_components
-from storetally.scaling.dedupe import first_per_key, latest_per_key
-from storetally.scaling.joins import join_lookup
-from storetally.scaling.per_row import with_computed
-from storetally.scaling.ranking import number_rows, top_per_group, top_rows
-from storetally.sources.tables import read_table
+from storetally import customers, daily, orders, products
+from storetally.inputs import table_schema
+from storetally.markup import paged
+from storetally.scaling import (
+    connected_components,
+    first_per_key,
+    join_lookup,
+    latest_per_key,
+    number_rows,
+    top_per_group,
+    top_rows,
+    with_computed,
+)
 from tests.records import run
 from tests.support import physical_plan, tuples
 
@@ -117,9 +121,11 @@ def test_scans_read_only_what_they_need(spark, rows, sample_dir, configure):
     assert "name" not in read_schema(customers.customer_kpis(spark, sample_dir))
     assert "prod_name" not in read_schema(orders.order_status_summary(spark, sample_dir))
 
+    shop_orders = spark.read.schema(table_schema("shop_orders")).parquet(f"{sample_dir}/shop_orders.parquet")
     one_day = daily.day_orders_for(
-        rows("daily_runs", run(1, "2024-01-02")), read_table(spark, sample_dir, "shop_orders")
+        rows("daily_runs", run(1, "2024-01-02")), shop_orders
     )
     assert "GreaterThanOrEqual(order_time,1704067200)" in physical_plan(one_day)
-    one_year = products.top_products(read_table(spark, sample_dir, "stored_sales"), year=2024)
+    stored_sales = spark.read.schema(table_schema("stored_sales")).parquet(f"{sample_dir}/stored_sales.parquet")
+    one_year = products.top_products(stored_sales, year=2024)
     assert "GreaterThanOrEqual(order_date,2024-01-01)" in physical_plan(one_year)

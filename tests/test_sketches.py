@@ -5,10 +5,16 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from storetally.operators import sketches
-from storetally.plans.customers import approx_distinct_buyers, approx_spend_quantiles
-from storetally.shop import Shop
+from storetally.customer_analytics import (
+    PERCENTS,
+    approx_distinct_buyers,
+    approx_spend_quantiles,
+    buyers_by_period,
+    monthly_buyer_summaries,
+)
+from storetally.products import best_sellers, running_product_totals
 from tests.records import line
+from tests.shop import Shop
 from tests.support import tuples
 
 
@@ -30,7 +36,7 @@ def test_buyers_of_many_months_count_once(spark):
         "string(id % 200000) AS cust_key", "1L AS amount", "make_date(2024, int(id / 50000) + 1, 1) AS order_date"
     )
     estimates = dict(
-        tuples(sketches.buyers_by_period(sketches.monthly_buyer_summaries(bought)), "period", "buyer_estimate")
+        tuples(buyers_by_period(monthly_buyer_summaries(bought)), "period", "buyer_estimate")
     )
     assert (estimates["2024-01"], estimates["all"]) == pytest.approx((50_000, 200_000), rel=0.02)
 
@@ -42,7 +48,7 @@ def test_quantiles_are_real_totals_near_their_rank(spark, sample_dir):
         segments[tier].append(total)
 
     quantiles = approx_spend_quantiles(spark, sample_dir).collect()
-    assert len(quantiles) == len(segments) * len(sketches.PERCENTS)
+    assert len(quantiles) == len(segments) * len(PERCENTS)
     for segment, percent, size, amount in quantiles:
         positions = [position for position, total in enumerate(segments[segment], 1) if total == amount]
         assert size == len(segments[segment])
@@ -51,13 +57,13 @@ def test_quantiles_are_real_totals_near_their_rank(spark, sample_dir):
 
 def test_order_estimates_count_an_empty_number_and_no_null(spark, rows):
     few = rows("stored_sales", line("", "tee"), line("", "tee"), line("1", "tee"), line(None, "cap", -2, None))
-    found = tuples(sketches.running_product_totals(few), "product", "total_qty", "order_estimate")
+    found = tuples(running_product_totals(few), "product", "total_qty", "order_estimate")
     assert found == [("cap", -2, 0), ("tee", 3, 2)]
 
     many = spark.range(200_000).selectExpr(
         "string(id div 2) AS order_no", "'tee' AS product", "1L AS qty", "1L AS price", "date'2024-01-01' AS order_date"
     )
-    assert sketches.running_product_totals(many).first().order_estimate == pytest.approx(100_000, rel=0.06)
+    assert running_product_totals(many).first().order_estimate == pytest.approx(100_000, rel=0.06)
 
 
 @pytest.mark.parametrize("arrange", [list, reversed, lambda lines: random.Random(0).sample(lines, len(lines))])
@@ -69,7 +75,7 @@ def test_best_sellers_keep_their_bounds_in_any_row_order(rows, configure, arrang
     lines = [line("1", product) for product in units.elements()]
     lines += [line("1", "", 7, "2023-01-01"), line("1", "returned", -9_000), line("1", "undated", 9_000, None)]
 
-    found = tuples(sketches.best_sellers(rows("stored_sales", *arrange(lines)).coalesce(2)))
+    found = tuples(best_sellers(rows("stored_sales", *arrange(lines)).coalesce(2)))
     assert [(year, product, total) for year, product, _, total in found] == [
         (2023, "", 7),
         (2024, "exactly 1%", 30_000),

@@ -9,12 +9,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from storetally.storage import exports
-from storetally.storage.files import Folder
-from storetally.storage.run_log import AlreadyRunning, RunLog
-from storetally.storage.scratch import materialize, shared_folder
-from storetally.storage.tables import DatedTable, KeyedTable, StoredTable
-from storetally.storage.versions import Versions
+from storetally import storage
+from storetally.storage import (
+    AlreadyRunning,
+    DatedTable,
+    Folder,
+    KeyedTable,
+    RunLog,
+    StoredTable,
+    Versions,
+    materialize,
+    shared_folder,
+)
 from tests.records import day
 from tests.support import tuples
 
@@ -143,7 +149,7 @@ AWKWARD_TEXTS = [
 
 
 @pytest.mark.parametrize(
-    "write, read", [(exports.write_csv, exports.read_csv), (exports.write_json, exports.read_json)]
+    "write, read", [(storage.write_csv, storage.read_csv), (storage.write_json, storage.read_json)]
 )
 def test_exports_keep_text_exactly_and_replace_each_other(spark, rows, tmp_path, write, read):
     chance, pieces = random.Random(0), [*AWKWARD_TEXTS, *map(chr, (0, 9, 0x1A, 0x85, 0x2028, 0xFEFF))]
@@ -163,11 +169,11 @@ def test_an_output_folder_holds_one_copy_whatever_fails(spark, rows, tmp_path, m
         return "".join(path.read_text() for path in folder.rglob("part-*.json"))
 
     for value in (1, 2):
-        exports.write_json(rows(PAIRS, ("a", value)), output, "pairs")
+        storage.write_json(rows(PAIRS, ("a", value)), output, "pairs")
     with pytest.raises(PySparkException):
-        exports.write_json(spark.range(1).select(F.raise_error("stop").cast("int")), output, "pairs")
+        storage.write_json(spark.range(1).select(F.raise_error("stop").cast("int")), output, "pairs")
     with pytest.raises(FileExistsError):
-        exports.write_json(rows(PAIRS), output, "notes")
+        storage.write_json(rows(PAIRS), output, "notes")
 
     def move_all_but_drafts(folder, target, move=Folder.move_to):
         if "_draft" in folder.path:
@@ -176,7 +182,7 @@ def test_an_output_folder_holds_one_copy_whatever_fails(spark, rows, tmp_path, m
 
     monkeypatch.setattr(Folder, "move_to", move_all_but_drafts)
     with pytest.raises(InterruptedError):
-        exports.write_json(rows(PAIRS, ("a", 3)), output, "pairs")
+        storage.write_json(rows(PAIRS, ("a", 3)), output, "pairs")
 
     assert (found(output), found(tmp_path / "out.retired")) == ('{"k":"a","v":2}\n', '{"k":"a","v":1}\n')
     assert sorted(path.name for path in output.iterdir()) == ["notes", "pairs"]
@@ -185,7 +191,7 @@ def test_an_output_folder_holds_one_copy_whatever_fails(spark, rows, tmp_path, m
 
 def test_documents_become_files(rows, tmp_path):
     documents = rows("file_name: string, document: string", ("a.html", "첫 줄\n둘째 줄"), ("b_2.html", "b"))
-    folder = Path(exports.write_documents(documents, tmp_path / "보고서 모음", "pages"))
+    folder = Path(storage.write_documents(documents, tmp_path / "보고서 모음", "pages"))
     written = {path.name: path.read_text("utf-8") for path in folder.glob("*.html")}
     assert written == {"a.html": "첫 줄\n둘째 줄\n", "b_2.html": "b\n"}
 

@@ -7,14 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from storetally.operators import chat, fulfilment, sales_lines, sketches
-from storetally.operators.daily import daily_shop_stats
-from storetally.shop import Shop
-from storetally.sources.schemas import table_schema
-from storetally.sources.tables import stream_files
-from storetally.storage.versions import Versions
-from storetally.streaming import tables as streams
+from storetally import chat, orders, products, sales, streaming
+from storetally.daily import totals_per_day
+from storetally.inputs import stream_files, table_schema
+from storetally.storage import Versions
 from tests.records import order
+from tests.shop import Shop
 from tests.support import arrow_table, assert_same_rows, tuples
 
 
@@ -57,49 +55,49 @@ def deliver(spark, sample_dir, tmp_path, monkeypatch, configure):
 
 
 def test_daily_shop_stats(deliver, shop, warehouse):
-    deliver("shop_orders", lambda rows: streams.follow_daily_shop_stats(rows, warehouse))
-    assert_same_rows(warehouse["daily_shop_stats"].read(), daily_shop_stats(shop.day_orders))
+    deliver("shop_orders", lambda rows: streaming.follow_daily_shop_stats(rows, warehouse))
+    assert_same_rows(warehouse["daily_shop_stats"].read(), totals_per_day(shop.day_orders))
 
 
 def test_customers(deliver, shop, warehouse):
-    deliver("shop_orders", lambda rows: streams.follow_customers(rows, warehouse))
+    deliver("shop_orders", lambda rows: streaming.follow_customers(rows, warehouse))
     assert_same_rows(warehouse["customer_summary"].read(), shop.customers)
     assert any(Path(warehouse.path).rglob("*.changelog")), "the state should be in RocksDB"
 
 
 def test_product_totals(deliver, shop, warehouse):
-    deliver("stored_sales", lambda rows: streams.follow_product_totals(rows, warehouse))
+    deliver("stored_sales", lambda rows: streaming.follow_product_totals(rows, warehouse))
     stored, sales = warehouse["product_totals"].read(), shop.table("stored_sales")
-    assert_same_rows(stored.drop("order_estimate"), sketches.running_product_totals(sales).drop("order_estimate"))
+    assert_same_rows(stored.drop("order_estimate"), products.running_product_totals(sales).drop("order_estimate"))
     exact = sales.toPandas().groupby("product").order_no.nunique().to_dict()
     assert dict(tuples(stored, "product", "order_estimate")) == pytest.approx(exact, rel=0.06, abs=1)
 
 
 def test_shipping_backlog(deliver, shop, warehouse):
-    deliver("oms_orders", lambda rows: streams.follow_shipping_backlog(rows, warehouse))
+    deliver("oms_orders", lambda rows: streaming.follow_shipping_backlog(rows, warehouse))
     assert_same_rows(
-        warehouse["shipping_backlog"].read().drop("waiting"), fulfilment.waiting_orders(shop.table("oms_orders"))
+        warehouse["shipping_backlog"].read().drop("waiting"), orders.orders_to_ship(shop.table("oms_orders"))
     )
 
 
 def test_sales(deliver, shop, warehouse):
-    stored = sales_lines.as_product_sales(shop.table("stored_sales"))
+    stored = sales.as_product_sales(shop.table("stored_sales"))
     warehouse["product_sales"].replace(stored)
-    deliver("oms_orders", lambda rows: streams.follow_sales(rows, warehouse))
-    expected = sales_lines.apply_extracts(stored, sales_lines.oms_lines_to_sales(shop.table("oms_orders")))
+    deliver("oms_orders", lambda rows: streaming.follow_sales(rows, warehouse))
+    expected = sales.apply_extracts(stored, sales.oms_lines_to_sales(shop.table("oms_orders")))
     assert_same_rows(warehouse["product_sales"].read(), expected)
 
 
 def test_chat_intents_ignore_redeliveries(deliver, shop, warehouse, as_if_large):
     allowed = shop.table("allowed_users")
-    deliver("chat_messages", lambda rows: streams.follow_chat_intents(rows, allowed, warehouse), copies=2)
+    deliver("chat_messages", lambda rows: streaming.follow_chat_intents(rows, allowed, warehouse), copies=2)
     assert_same_rows(warehouse["chat_intent_counts"].read(), chat.intent_counts(shop.table("chat_messages"), allowed))
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
     (tmp_path / "landing").mkdir()
     pq.write_table(arrow_table("shop_orders", [order(1, 2), order(2, 3)]), tmp_path / "landing" / "orders.parquet")
-    stream = streams.follow_daily_shop_stats(
+    stream = streaming.follow_daily_shop_stats(
         stream_files(spark, str(tmp_path / "landing"), table_schema("shop_orders")), warehouse, "1 second"
     )
     try:

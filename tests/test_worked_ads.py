@@ -2,7 +2,7 @@
 
 import pytest
 
-from storetally.plans import ads, pages
+from storetally import ads, ingest
 from tests.records import ad, day, page, run
 from tests.support import tuples
 
@@ -81,7 +81,7 @@ def test_ad_responses(spark, data_dir):
         page(2, 1, 1, {"data": [full, {"date_start": "2023-02-29", "ctr": "0.5"}]}, "ads"),
         page(3, 1, 1, {"error": "expired"}, "ads"),
     ]
-    assert tuples(pages.ad_pages_ingest(spark, data_dir(api_pages=responses))) == [
+    assert tuples(ingest.ad_pages_ingest(spark, data_dir(api_pages=responses))) == [
         (1, 1, 1, day("2024-02-29"), " a", 1.5, 0, 2, 0, 4, 7, 3, 9),
         (1, 1, 2, None, None, 0, 0, 0, 0.5, 0, 0, 0, 0),
     ]
@@ -91,7 +91,7 @@ def test_listing_responses(spark, data_dir):
     hat = {"goodsName": " hat", "normalPrice": 900, "price": 700, "saleRate": 22, "reviewCount": 3, "reviewScore": 4.5}
     listed = [hat, hat, {"goodsName": None, "normalPrice": 0, "price": 700, "saleRate": 0}, None]
     responses = [page(1, 1, 1, {"data": {"list": listed}}, "listing"), page(2, 1, 1, "<html>", "listing")]
-    assert tuples(pages.listing_pages_ingest(spark, data_dir(api_pages=responses))) == [
+    assert tuples(ingest.listing_pages_ingest(spark, data_dir(api_pages=responses))) == [
         (1, 1, 1, " hat", 900, 22, 3, 4.5, "-22%"),
         (1, 1, 2, " hat", 900, 22, 3, 4.5, "-22%"),
         (1, 1, 3, "", 700, 0, 0, 0, ""),

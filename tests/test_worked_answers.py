@@ -2,7 +2,7 @@
 
 import pytest
 
-from storetally.plans import chat, reports
+from storetally import analyses, chat, chat_replies
 from tests.records import ad, day, line, message, order, reply, run
 from tests.support import tuples
 
@@ -28,7 +28,7 @@ def test_product_questions(spark, data_dir):
             line(None, "undated", 9, None),
         ],
     )
-    found = tuples(chat.product_question_answers(spark, folder))
+    found = tuples(chat_replies.product_question_answers(spark, folder))
     assert {row[6:] for row in found} == {(2023, 2024)}
     assert [row[:6] for row in found] == [
         (1, 1, "2024년 겨울", "a" * 55 + "...", 2, 14),
@@ -71,7 +71,7 @@ def folder(data_dir):
 
 def test_revenue_and_ad_questions(spark, folder):
     no_shop, no_ads = (None,) * 4, (None,) * 5
-    assert tuples(chat.metric_question_answers(spark, folder)) == [
+    assert tuples(chat_replies.metric_question_answers(spark, folder)) == [
         (0, "shop", "no_data", None, None, None, *no_shop, *no_ads),
         (1, "shop", "direct", MARCH_1, 1, False, 2, 145, 72, 1.45, *no_ads),
         (2, "ads", "direct", MARCH_1, 2, True, *no_shop, 100, 3, 8, 12, "양호"),
@@ -82,7 +82,7 @@ def test_revenue_and_ad_questions(spark, folder):
 
 
 def test_what_the_model_gets_for_open_questions(spark, folder):
-    contexts = tuples(chat.chat_model_context(spark, folder))
+    contexts = tuples(chat_replies.chat_model_context(spark, folder))
     first, restated = (MARCH_1, 100, 3, 8, 12, 2, 145, 72), (MARCH_1, 200, 0, 0, 0, 3, 150, 50)
     second, *february = ((on, *[0] * 7) for on in (MARCH_2, *(day(f"2024-02-0{n}") for n in range(7, 1, -1))))
     leading = [("c5", 11, 1.82, 1), *((f"c{seq}", 10, 2, 1) for seq in range(4))]
@@ -106,7 +106,7 @@ def test_analysis_items(spark, data_dir):
         reply(3, "2024-03-01", {"benchmark_products": [{"name": "hat", "reason": "cheap"}]}, "rival"),
         reply(4, "2024-03-02", {"weekly_trends": []}),
     ]
-    found = tuples(reports.analysis_items(spark, data_dir(model_replies=replies)))
+    found = tuples(analyses.analysis_items(spark, data_dir(model_replies=replies)))
     assert found == [
         (MARCH_1, "", "action", 1, None, "act", ""),
         (MARCH_1, "", "suggestion", 1, 1, "same", ""),

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from storetally.plans import customers
-from storetally.scaling.ranking import ordered_lists
+from storetally import customer_analytics, customers
+from storetally.scaling import ordered_lists
 from tests.records import ad, at, day, order, run
 from tests.support import tuples
 
@@ -35,7 +35,7 @@ def folder(data_dir):
 
 
 def test_moves_between_tiers(spark, folder):
-    assert tuples(customers.customer_tier_migration(spark, folder)) == [
+    assert tuples(customer_analytics.customer_tier_migration(spark, folder)) == [
         ("10-20만원", "10-20만원", 1, 0),
         ("10만원미만", "10-20만원", 1, 1),
         ("new", "10-20만원", 1, 100_000),
@@ -45,7 +45,7 @@ def test_moves_between_tiers(spark, folder):
 
 
 def test_cohorts(spark, folder):
-    assert tuples(customers.customer_cohort_retention(spark, folder)) == [
+    assert tuples(customer_analytics.customer_cohort_retention(spark, folder)) == [
         ("2024-12", 0, 2, 2, 2, 199_999, 1.0),
         ("2024-12", 1, 2, 1, 1, 1, 0.5),
         ("2025-01", 0, 2, 2, 3, 100_007, 1.0),
@@ -53,7 +53,7 @@ def test_cohorts(spark, folder):
 
 
 def test_the_cost_of_a_new_customer(spark, folder):
-    assert tuples(customers.customer_acquisition_cost(spark, folder)) == [
+    assert tuples(customer_analytics.customer_acquisition_cost(spark, folder)) == [
         (day("2024-12-31"), 0, 1, 0, 99_999, 0, 0),
         (day("2025-01-01"), 5, 2, 1, 100_007, 1, 2),
         (day("2025-01-02"), 8, 0, 0, 0, 0, 0),

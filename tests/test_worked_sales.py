@@ -2,8 +2,8 @@
 
 import pytest
 
-from storetally.plans import daily, orders, sales
-from storetally.sources.layouts import CURRENT
+from storetally import daily, orders, products
+from storetally.sales import CURRENT_CELLS
 from tests.records import day, item, line, oms_order, run
 from tests.support import tuples
 
@@ -11,7 +11,7 @@ from tests.support import tuples
 def test_each_years_best_sellers(spark, data_dir):
     def cells(order_no, product, qty, order_date) -> list:
         named = {"order_no": order_no, "product": product, "qty": qty, "order_date": order_date}
-        return [{CURRENT[name]: value for name, value in named.items()}.get(at) for at in range(38)]
+        return [{CURRENT_CELLS[name]: value for name, value in named.items()}.get(at) for at in range(38)]
 
     exported = [
         ["heading"] * 38,
@@ -24,7 +24,7 @@ def test_each_years_best_sellers(spark, data_dir):
         cells("4", "undated", "9", None),
     ]
     folder = data_dir(export_rows=[(1, number, "f", row) for number, row in enumerate(exported)])
-    assert tuples(sales.top_products_per_year(spark, folder, limit=2)) == [
+    assert tuples(products.top_products_per_year(spark, folder, limit=2)) == [
         (2023, 1, "B" * 49, "B" * 48 + "...", 5, 2),
         (2023, 2, "a" * 48, "a" * 48, 5, 2),
         (2024, 1, "tee", "tee", 2, 1),
@@ -41,7 +41,7 @@ def test_totals_by_product_code(spark, data_dir):
         *[line("3", "hat [A1]")] * 2,
         line("4", "bag [AB12-B]"),
     ]
-    assert tuples(sales.product_code_totals(spark, data_dir(stored_sales=lines))) == [
+    assert tuples(products.product_code_totals(spark, data_dir(stored_sales=lines))) == [
         ("", "hat [A1]", 2, 3, 2, 300),
         ("AB12", "Tee [AB12]", 2, 4, 1, 220),
         ("AB한글", "cap [AB한글]", 1, 1, 1, 100),
@@ -58,7 +58,7 @@ def test_the_ranking_after_a_refresh(spark, data_dir):
         line("4", "last", 1, "2025-01-31"),
     ]
     extracted = [oms_order(1, "5", item("old", 50)), oms_order(2, "5", item("tee", 3, 10), item("new", 7), extract=2)]
-    ranking = sales.refreshed_product_ranking(spark, data_dir(stored_sales=stored, oms_orders=extracted), limit=3)
+    ranking = products.refreshed_product_ranking(spark, data_dir(stored_sales=stored, oms_orders=extracted), limit=3)
     assert tuples(ranking) == [
         (1, "new", 7, 1, 700, None, None),
         (2, "cap", 4, 1, 400, 4, 3),
