@@ -27,9 +27,8 @@ from pyspark.sql import functions as F
 
 from storetally.llm.corpus import broadcast_if_few, per_text, text_key, whole_text
 from storetally.llm.text_blocks import BASE, Ragged, folded_words, scramble, word_windows
-from storetally.scaling.components import connected_components
-from storetally.scaling.joins import join_lookup
-from storetally.storage.scratch import materialize
+from storetally.scaling import connected_components, join_lookup
+from storetally.storage import materialize
 
 # Sums of fractions are not exact, so a similarity this close below the threshold still reaches it.
 ROUNDING = 1e-9
