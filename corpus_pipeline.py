@@ -13,13 +13,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storetally import SPARK_SETTINGS
 from storetally.llm.decontamination import drop_contaminated
 from storetally.llm.mixing import WEIGHT_CYCLE, Weights, mixed_corpus, plan_mix, repeating_weights
 from storetally.llm.near_duplicates import drop_near_duplicates
 from storetally.llm.quality import drop_rejected
 from storetally.llm.secret_scan import bootstrap_secret_model, redact_secrets
-from storetally.session import SETTINGS
-from storetally.storage.scratch import scratch_folder
+from storetally.storage import scratch_folder
 
 DEFAULT_WEIGHTS = repeating_weights(*WEIGHT_CYCLE)
 
@@ -79,7 +79,7 @@ def main() -> None:
     parser.add_argument("--weights", type=json.loads, default=DEFAULT_WEIGHTS, help="JSON of source: weight")
     arguments = parser.parse_args()
 
-    spark = SparkSession.builder.appName("corpus_pipeline").config(map=SETTINGS).getOrCreate()
+    spark = SparkSession.builder.appName("corpus_pipeline").config(map=SPARK_SETTINGS).getOrCreate()
     steps = dict(STAGES, source_mix=partial(mix_to_weights, weights=arguments.weights))
     run(spark, arguments.input, steps.items()).write.parquet(arguments.output)
 
