@@ -7,6 +7,9 @@ subtracted. Both discount every count by one and give the freed mass to their un
 
 A pair seen once therefore needs no entry. A model flatters the texts that it has counted, so the corpus is counted
 in two halves, by a hash of the text, and every text is scored by the models of the half that it is not in.
+
+The vocabulary is every word seen at least twice in the target, so it grows with the corpus. Tasks hold only the
+frequent words and pairs. All others stay in tables that are joined, which gives the very same scores.
 """
 
 from collections.abc import Iterator
@@ -23,9 +26,12 @@ from storetally.llm.text_blocks import Ragged, folded_words, in_blocks, run_star
 from storetally.storage import materialize
 
 MODELS = ("target", "background")
-# Word numbers with a meaning of their own: a text's start or end, a word outside the vocabulary, and any word at all.
-BOUNDARY, UNKNOWN, ANY = 0, 1, 2
-RESERVED = 3
+# Word numbers with a meaning of their own: a text's start or end, a word outside the vocabulary, any word at all, and a
+# word that the tasks do not hold.
+BOUNDARY, UNKNOWN, ANY, RARE = 0, 1, 2, 3
+RESERVED = 4
+# What identifies a pair. Words numbered RARE are told apart by their hashes; for all others the hash is 0.
+PAIR = ("pair", "previous_hash", "word_hash")
 UNIFORM_SHARE = 0.05
 # Losses are added up as whole numbers of this many per nat, so the order of adding cannot change a score.
 UNITS = 2**20
@@ -41,24 +47,26 @@ def document_cross_entropies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The hashes of the known words, most frequent first, and the number of ``halves`` that are counted apart.
+class FrequentWords:
+    """The hashes of the words that tasks hold, and the number of ``halves`` that are counted apart.
 
+    The first ``known`` words are in the vocabulary. The others are listed so that they need not be looked up.
     Within half ``h``, word ``w`` has the number ``h * size + w``, and a pair that of ``previous * size + w``.
     """
 
     words: pd.Index
+    known: int
     halves: int
 
     @property
     def size(self) -> int:
-        return len(self.words) + RESERVED
+        return self.known + RESERVED
 
-    def pairs(self, texts: pa.Array, other_half: bool) -> Ragged:
-        """One pair per token of each text: its lower-case words and then its end."""
-        words = folded_words(texts)
+    def pairs(self, words: Ragged, other_half: bool) -> Ragged:
+        """One pair per token of each text: its words and then its end."""
         places = self.words.get_indexer(words.values.view(np.int64))
-        numbers = np.insert(np.where(places < 0, UNKNOWN, places + RESERVED), words.bounds, BOUNDARY)
+        numbers = np.select([places < 0, places >= self.known], [RARE, UNKNOWN], places + RESERVED)
+        numbers = np.insert(numbers, words.bounds, BOUNDARY)
         odd_words = np.diff(np.searchsorted(np.flatnonzero(words.values & np.uint64(1)), words.bounds))
         offsets = np.repeat((odd_words + other_half) % self.halves * self.size, words.sizes + 1)
         return Ragged.of_sizes((offsets + numbers[:-1]) * self.size + numbers[1:], words.sizes + 1)
@@ -68,20 +76,27 @@ class Vocabulary:
         previous, word = np.divmod(pairs, self.size)
         return previous, previous // self.size * self.size + word
 
+    def has_rare_word(self, pairs: np.ndarray) -> np.ndarray:
+        """Whether either word of each pair has to be looked up."""
+        previous, word = np.divmod(pairs, self.size)
+        return (previous % self.size == RARE) | (word == RARE)
+
 
 @dataclass(frozen=True)
 class ContrastModel:
     """Both models; arrays have a column for each.
 
     A token's loss is ``backoff_loss[previous] + word_loss[word]``, less the gain of its pair if that has an entry.
-    The ``common`` pairs are bounded in number and go to every task. All others stay in the ``rare`` table, which
-    grows with the corpus and is joined, with no key frequent enough to skew that join.
+    The ``frequent`` words and ``common`` pairs are bounded in number and go to every task. The ``rare_words`` and
+    ``rare`` pairs grow with the corpus and are joined, with no key frequent enough to skew those joins.
+    A word that is looked up has its two losses as the negative gain of its pair with ``ANY``.
     """
 
-    vocabulary: Vocabulary
+    frequent: FrequentWords
+    rare_words: DataFrame
     word_loss: np.ndarray
     backoff_loss: np.ndarray
-    common: pd.DataFrame
+    common: DataFrame
     rare: DataFrame
 
 
@@ -94,37 +109,56 @@ def fit_contrast(
 ) -> ContrastModel:
     """Count all word pairs of the documents ``in_target`` and of those ``in_background``, by default all documents.
 
-    The vocabulary is the words that occur at least twice in the target and make up ``min_share`` of it; every other
-    word counts as one unknown word. Pairs with that share of all pairs are the common ones. Neither can number more
-    than ``1 / min_share``, which bounds what leaves the cluster. A null condition is false.
+    The vocabulary is the words that occur at least twice in the target; every other word counts as one unknown word.
+    ``min_share`` changes no score: the words and pairs with that share of all counts go to the tasks. Neither can
+    number more than ``1 / min_share``, which bounds what leaves the cluster. A null condition is false.
     Turn ``in_halves`` off when the documents to be scored are not among these.
     """
     in_background = F.lit(True) if in_background is None else in_background
     flags = (flag.eqNullSafe(True).alias(name) for flag, name in zip((in_target, in_background), MODELS))
     corpus = docs.select(whole_text().alias("text"), *flags)
-    vocabulary = Vocabulary(_frequent_words(corpus.where(F.col("target")).select("text"), min_share), 1 + in_halves)
-    counts = materialize(_pair_counts(corpus, vocabulary))
-    totals, discounted = _context_totals(counts, vocabulary)
-
-    # Every text ends as often as it starts, so a word is a context exactly as often as it is predicted.
-    word_chance = np.vstack([_unigram_chances(half) for half in np.split(totals, vocabulary.halves)])
-    backoff = np.where(totals > 0, 1 - discounted / np.maximum(totals, 1), 1)
-
-    @F.arrow_udf("target int, background int")
-    def gains(pair: pa.Array, *seen: pa.Array) -> pa.Array:
-        previous, word = vocabulary.split(pair.to_numpy())
-        direct = np.maximum(np.column_stack(seen) - 1, 0) / np.maximum(totals[previous], 1)
-        gain = _in_units(np.log1p(direct / (backoff[previous] * word_chance[word])))
-        return pa.StructArray.from_arrays(list(gain.T), MODELS)
-
-    def with_gains(rows: DataFrame) -> DataFrame:
-        return rows.select("pair", gains("pair", *MODELS).alias("gain")).select("pair", "gain.*")
-
-    pairs = counts.where(F.col("pair") % vocabulary.size != ANY)
-    is_common = F.col("target") + F.col("background") >= min_share * int(totals.sum())
-    common = with_gains(pairs.where(is_common)).toArrow().to_pandas().set_index("pair")
-    losses = (_in_units(-np.log(chance)) for chance in (word_chance, backoff))
-    return ContrastModel(vocabulary, *losses, common, with_gains(pairs.where(~is_common)))
+    frequent, rare_words = _vocabulary(corpus, min_share, 1 + in_halves)
+    counts = materialize(_pair_counts(corpus, frequent, rare_words))
+    words = materialize(_word_statistics(counts, frequent, rare_words))
+
+    held = words.where(F.col("hash") == 0).toArrow().sort_by("number")
+    word_loss, backoff_loss = (
+        np.column_stack([held[f"{name}_{loss}"].to_numpy() for name in MODELS])
+        for loss in ("word_loss", "backoff_loss")
+    )
+    word_loss[RARE :: frequent.size] = backoff_loss[RARE :: frequent.size] = 0
+
+    is_total = F.col("pair") % frequent.size == ANY
+    previous = F.call_function("div", "pair", F.lit(frequent.size))
+    word = previous - previous % frequent.size + F.col("pair") % frequent.size
+    pairs = counts.where(~is_total).withColumns({"previous": previous, "word": word})
+    for side, statistic in (("previous", "followers"), ("word", "chance")):
+        keys, values = [side, f"{side}_hash"], [f"{name}_{statistic}" for name in MODELS]
+        lookup = words.select("number", "hash", *values).toDF(*keys, *values)
+        is_held = F.col(f"{side}_hash") == 0
+        with_held = pairs.where(is_held).join(F.broadcast(lookup.where(is_held).select(side, *values)), side)
+        pairs = with_held.unionByName(pairs.where(~is_held).join(lookup.where(~is_held), keys))
+
+    def gain(name: str) -> Column:
+        backed_off = F.greatest(f"{name}_followers", F.lit(1)) * F.col(f"{name}_chance")
+        return _in_units(F.log1p(F.greatest(F.col(name) - 1, F.lit(0)) / backed_off)).alias(name)
+
+    seen = F.col("target") + F.col("background")
+    all_seen = counts.where(is_total).agg(F.sum(seen)).first()[0] or 0
+    pair_gains = pairs.select(_pair_key(), *map(gain, MODELS), (seen >= min_share * all_seen).alias("is_common"))
+
+    looked_up = words.where((F.col("hash") != 0) | (F.col("number") % frequent.size == UNKNOWN))
+    with_any = {"pair": F.col("number") * frequent.size + ANY, "previous_hash": F.col("hash"), "word_hash": F.lit(0)}
+    word_gains = looked_up.withColumns(with_any).select(
+        _pair_key(),
+        *((-F.col(f"{name}_word_loss") - F.col(f"{name}_backoff_loss")).alias(name) for name in MODELS),
+        (F.col("hash") == 0).alias("is_common"),
+    )
+
+    gains = pair_gains.unionByName(word_gains)
+    common = materialize(gains.where(F.col("is_common")).drop("is_common"))
+    rare = gains.where(~F.col("is_common")).drop("is_common")
+    return ContrastModel(frequent, rare_words, word_loss, backoff_loss, common, rare)
 
 
 def score_contrast(docs: DataFrame, model: ContrastModel) -> DataFrame:
@@ -135,31 +169,38 @@ def score_contrast(docs: DataFrame, model: ContrastModel) -> DataFrame:
     null one) and text are one document, and equal texts tie exactly. A model that has seen no text is uniform.
     No documents, no rows.
     """
-    vocabulary, word_loss, backoff_loss, common = model.vocabulary, model.word_loss, model.backoff_loss, model.common
+    frequent, word_loss, backoff_loss = model.frequent, model.word_loss, model.backoff_loss
+    common = model.common.toArrow().to_pandas().set_index("pair")
 
     def local_losses(texts: pa.Array) -> dict[str, np.ndarray]:
-        pairs = vocabulary.pairs(texts, other_half=True)
-        previous, word = vocabulary.split(pairs.values)
+        pairs = frequent.pairs(folded_words(texts), other_half=True)
+        previous, word = frequent.split(pairs.values)
         losses = backoff_loss.take(previous, axis=0) + word_loss.take(word, axis=0)
-        if len(common):
-            places = common.index.get_indexer(pairs.values)
-            for column, name in enumerate(MODELS):
-                losses[:, column] -= common[name].to_numpy()[places] * (places >= 0)
+        places = common.index.get_indexer(pairs.values)
+        for column, name in enumerate(MODELS):
+            losses[:, column] -= common[name].to_numpy()[places] * (places >= 0)
         sums = np.add.reduceat(losses, pairs.bounds[:-1], dtype=np.int64)
         return {"n_tokens": pairs.sizes, **dict(zip(MODELS, sums.T))}
 
     def rare_pairs(texts: pa.Array) -> dict[str, pa.Array]:
-        pairs = vocabulary.pairs(texts, other_half=True)
-        rare = np.flatnonzero(common.index.get_indexer(pairs.values) < 0)
+        pairs = frequent.pairs(folded_words(texts), other_half=True)
+        rare = np.flatnonzero((common.index.get_indexer(pairs.values) < 0) & ~frequent.has_rare_word(pairs.values))
         return {"pairs": Ragged(pairs.values[rare], np.searchsorted(rare, pairs.bounds)).to_arrow()}
 
-    # Texts are split twice rather than their tokens stored, which would take as much disk as the corpus.
+    # Texts are split anew for each use rather than their tokens stored, which would take as much disk as the corpus.
     document = F.xxhash64("doc_id", text_key()).alias("document")
     local = per_text(local_losses, "n_tokens long, target long, background long", "text")
     known = docs.select(document, "doc_id", local.alias("local")).select("document", "doc_id", "local.*")
     rare = per_text(rare_pairs, "pairs array<long>", "text")["pairs"]
     asked = docs.select(document, rare.alias("pairs")).select("document", F.explode_outer("pairs").alias("pair"))
-    answers = asked.join(model.rare, "pair").select("document", *((-F.col(name)).alias(name) for name in MODELS))
+
+    looked_up = _looked_up_pairs(docs.select(document, "text"), frequent, model.rare_words, other_half=True)
+    looked_up = looked_up.select("document", _pair_key())
+    # A word that turns out to be unknown can form a common pair, which would skew the join with the rare ones.
+    common_gains = looked_up.join(F.broadcast(model.common), "pair")
+    asked = asked.unionByName(looked_up.join(F.broadcast(model.common), "pair", "left_anti"))
+    gains = asked.join(model.rare, "pair").unionByName(common_gains)
+    answers = gains.select("document", *((-F.col(name)).alias(name) for name in MODELS))
 
     means = ((F.sum(name) / F.sum("n_tokens") / UNITS).alias(f"{name}_loss") for name in MODELS)
     parts = known.unionByName(answers, allowMissingColumns=True).groupBy("document")
@@ -167,20 +208,71 @@ def score_contrast(docs: DataFrame, model: ContrastModel) -> DataFrame:
     return scores.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
 
 
-def _frequent_words(texts: DataFrame, min_share: float) -> pd.Index:
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in _counting_runs(batches):
-            words = np.concatenate([folded_words(block).values for (block,) in in_blocks(*columns)])
-            yield pa.record_batch(list(np.unique(words.view(np.int64), return_counts=True)), ["word", "seen"])
+def _vocabulary(corpus: DataFrame, min_share: float, halves: int) -> tuple[FrequentWords, DataFrame]:
+    """The words that tasks hold, and the ``hash`` of every other word that the target has at least twice."""
 
-    counts = texts.mapInArrow(count_words, "word long, seen long").groupBy("word").agg(F.sum("seen").alias("seen"))
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, *flags in _counting_runs(batches):
+            blocks = [folded_words(block) for (block,) in in_blocks(texts)]
+            words = np.concatenate([block.values for block in blocks]).view(np.int64)
+            sizes = np.concatenate([block.sizes for block in blocks])
+            for name, flag in zip(MODELS, flags):
+                hashes, seen = np.unique(words[np.repeat(np.asarray(flag), sizes)], return_counts=True)
+                yield pa.record_batch([hashes, seen, seen * (name == "target")], ["hash", "seen", "target"])
+
+    partial = corpus.mapInArrow(count_words, "hash long, seen long, target long")
+    counts = partial.groupBy("hash").agg(F.sum("seen").alias("seen"), (F.sum("target") >= 2).alias("known"))
     counts = materialize(counts)
-    frequent = counts.where(F.col("seen") >= F.greatest(counts.agg(F.sum("seen")).scalar() * min_share, F.lit(2)))
-    ranked = frequent.toArrow().sort_by([("seen", "descending"), ("word", "ascending")])
-    return pd.Index(ranked["word"].to_numpy())
+    is_frequent = F.col("seen") >= min_share * (counts.agg(F.sum("seen")).first()[0] or 0)
+    order = [("known", "descending"), ("seen", "descending"), ("hash", "ascending")]
+    ranked = counts.where(is_frequent).toArrow().sort_by(order)
+    frequent = FrequentWords(pd.Index(ranked["hash"].to_numpy()), int(ranked["known"].to_numpy().sum()), halves)
+    return frequent, materialize(counts.where(F.col("known") & ~is_frequent).select("hash"))
+
 
+def _looked_up_pairs(docs: DataFrame, frequent: FrequentWords, rare_words: DataFrame, other_half: bool) -> DataFrame:
+    """Replace ``text`` by a row for each pair with a word that tasks do not hold, and for each such word and ``ANY``.
 
-def _pair_counts(corpus: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    The word keeps its hash if it is among the ``rare_words``, and becomes ``UNKNOWN`` otherwise.
+    """
+    size = frequent.size
+
+    def find_rare_words(texts: pa.Array) -> dict[str, pa.Array]:
+        words = folded_words(texts)
+        pairs = frequent.pairs(words, other_half)
+        hashes = np.insert(words.values.view(np.int64), words.bounds[1:], 0)
+        previous, word = np.divmod(pairs.values, size)
+        at = np.flatnonzero(word == RARE)
+        # A pair of two such words is left to the second, which brings the first along as its neighbour.
+        neighbour = pa.array(hashes[at - 1], mask=previous[at] % size != RARE)
+        after = pa.array(word[at + 1], mask=word[at + 1] == RARE)
+        fields = {"word": hashes[at], "neighbour": neighbour, "before": previous[at], "after": after}
+        found = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        return {"found": pa.ListArray.from_arrays(np.searchsorted(at, pairs.bounds).astype(np.int32), found)}
+
+    others = docs.drop("text").columns
+    found = per_text(find_rare_words, "found array<struct<word long, neighbour long, before long, after long>>", "text")
+    places = (
+        docs.select(*others, F.inline_outer(found["found"]))
+        .where(F.isnotnull("word"))
+        .join(rare_words.toDF("known_word"), F.col("word") == F.col("known_word"), "left")
+        # Rows without a neighbour go by their own word, since null keys would all meet in one task.
+        .join(rare_words.toDF("known_neighbour"), F.coalesce("neighbour", "word") == F.col("known_neighbour"), "left")
+    )
+
+    offset, has_neighbour = F.col("before") - F.col("before") % size, F.isnotnull("neighbour")
+    before = F.when(has_neighbour & F.isnull("known_neighbour"), offset + UNKNOWN).otherwise(F.col("before"))
+    number = F.when(F.isnull("known_word"), UNKNOWN).otherwise(RARE)
+    pairs = (
+        (before * size + number, F.when(has_neighbour, F.col("known_neighbour")), F.col("known_word")),
+        ((offset + number) * size + F.col("after"), F.col("known_word"), F.lit(0)),
+        ((offset + number) * size + ANY, F.col("known_word"), F.lit(0)),
+    )
+    structs = (F.struct(*(part.cast("long").alias(name) for part, name in zip(pair, PAIR))) for pair in pairs)
+    return places.select(*others, F.inline(F.array(*structs))).where(F.isnotnull("pair")).fillna(0, PAIR[1:])
+
+
+def _pair_counts(corpus: DataFrame, frequent: FrequentWords, rare_words: DataFrame) -> DataFrame:
     """Both models' counts of the pairs that either has seen twice, and of each word followed by ``ANY``."""
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,37 +280,70 @@ def _pair_counts(corpus: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             # The two lowest bits of a mark say which models the pair counts for.
             marks = []
             for texts, target, background in in_blocks(*columns):
-                pairs = vocabulary.pairs(texts, other_half=False)
+                pairs = frequent.pairs(folded_words(texts), other_half=False)
                 marks.append(pairs.values * 4 + np.repeat(np.asarray(target) + 2 * np.asarray(background), pairs.sizes))
             marks, seen = np.unique(np.concatenate(marks), return_counts=True)
             pairs, counts = marks >> 2, [seen * (marks & 1), seen * (marks >> 1 & 1)]
-            for keys in (pairs, pairs - pairs % vocabulary.size + ANY):
+            for keys in (pairs, pairs - pairs % frequent.size + ANY):
                 firsts = np.flatnonzero(run_starts(keys))
                 sums = (np.add.reduceat(column, firsts) for column in counts)
-                yield pa.record_batch([keys[firsts], *sums], ["pair", *MODELS])
-
-    partial = corpus.mapInArrow(count_pairs, "pair long, target long, background long")
-    counts = partial.groupBy("pair").agg(*(F.sum(name).alias(name) for name in MODELS))
-    return counts.where((F.greatest(*MODELS) > 1) | (F.col("pair") % vocabulary.size == ANY))
-
-
-def _context_totals(counts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """By word and model: how often it is followed by any word, and the sum of those pairs' discounted counts."""
-    discount = (F.col("pair") % vocabulary.size != ANY).cast("int")
-    sums = (F.sum(F.greatest(F.col(name) - discount, F.lit(0))) for name in MODELS)
-    context = F.call_function("div", "pair", F.lit(vocabulary.size))
-    rows = counts.groupBy(discount, context).agg(*sums).toArrow()
-    kind, word, *values = (column.to_numpy() for column in rows.columns)
-    totals = np.zeros((2, vocabulary.halves * vocabulary.size, len(MODELS)), np.int64)
-    totals[kind, word] = np.column_stack(values)
-    return totals[0], totals[1]
-
-
-def _unigram_chances(counts: np.ndarray) -> np.ndarray:
-    """The same share is spread evenly in both models. Adding to the counts would smooth the smaller one more."""
-    tokens = counts.sum(axis=0)
-    spread = np.where(tokens > 0, UNIFORM_SHARE, 1)
-    return (1 - spread) * counts / np.maximum(tokens, 1) + spread / (len(counts) - 1)
+                batch = pa.record_batch([keys[firsts], *sums], ["pair", *MODELS])
+                yield batch.filter(~frequent.has_rare_word(keys[firsts]))
+
+    held = corpus.mapInArrow(count_pairs, "pair long, target long, background long")
+    looked_up = _looked_up_pairs(corpus, frequent, rare_words, other_half=False)
+    looked_up = looked_up.withColumns({name: F.col(name).cast("long") for name in MODELS})
+    partial = held.withColumns({"previous_hash": F.lit(0), "word_hash": F.lit(0)}).unionByName(looked_up)
+    counts = partial.groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in MODELS))
+    return counts.where((F.greatest(*MODELS) > 1) | (F.col("pair") % frequent.size == ANY))
+
+
+def _word_statistics(counts: DataFrame, frequent: FrequentWords, rare_words: DataFrame) -> DataFrame:
+    """By ``number`` and ``hash``, for each model: a word's distinct followers, its unigram chance and its losses."""
+    size, is_total = frequent.size, F.col("pair") % frequent.size == ANY
+    number = F.call_function("div", "pair", F.lit(size)).alias("number")
+    contexts = counts.groupBy(number, F.col("previous_hash").alias("hash")).agg(
+        *(F.sum(F.when(is_total, F.col(name))).alias(f"{name}_total") for name in MODELS),
+        *(F.sum(F.when(~is_total & (F.col(name) > 1), F.col(name) - 1)).alias(f"{name}_kept") for name in MODELS),
+    )
+    halves = counts.where(is_total).groupBy(F.call_function("div", "pair", F.lit(size**2)).alias("half"))
+    tokens = halves.agg(*(F.sum(name).alias(f"{name}_tokens") for name in MODELS))
+
+    # A word needs a row in every half, also in one that has never seen it.
+    held = counts.sparkSession.range(frequent.halves * size).select(F.col("id").alias("number"), F.lit(0).alias("hash"))
+    rare = rare_words.withColumn("number", F.explode(F.lit([half * size + RARE for half in range(frequent.halves)])))
+    words = (
+        held.unionByName(rare)
+        .join(contexts, ["number", "hash"], "left")
+        .withColumn("half", F.call_function("div", "number", F.lit(size)))
+        .join(F.broadcast(tokens), "half", "left")
+        .fillna(0)
+    )
+
+    # The models predict the vocabulary's words, the unknown word and the end.
+    outcomes, statistics = frequent.known + rare_words.count() + 2, []
+    for name in MODELS:
+        # Every text ends as often as it starts, so a word is a context exactly as often as it is predicted.
+        total, all_tokens = F.col(f"{name}_total"), F.col(f"{name}_tokens")
+        followers = total - F.col(f"{name}_kept")
+        # The same share is spread evenly in both models. Adding to the counts would smooth the smaller one more.
+        spread = F.when(all_tokens > 0, UNIFORM_SHARE).otherwise(1)
+        chance = (1 - spread) * total / F.greatest(all_tokens, F.lit(1)) + spread / outcomes
+        backoff = F.when(total > 0, followers / total).otherwise(1)
+        statistics += [
+            followers.alias(f"{name}_followers"),
+            chance.alias(f"{name}_chance"),
+            _in_units(-F.log(chance)).alias(f"{name}_word_loss"),
+            _in_units(-F.log(backoff)).alias(f"{name}_backoff_loss"),
+        ]
+    return words.select("number", "hash", *statistics)
+
+
+def _pair_key() -> Column:
+    """One number to join a pair on: its own, or a negative hash if it has a rare word."""
+    hashed = F.xxhash64(*(F.col(name).cast("long") for name in PAIR)).bitwiseOR(-(2**63))
+    is_held = (F.col("previous_hash") == 0) & (F.col("word_hash") == 0)
+    return F.when(is_held, F.col("pair")).otherwise(hashed).alias("pair")
 
 
 def _counting_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, ...]]:
@@ -226,5 +351,5 @@ def _counting_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array
         yield from in_blocks(*batch.columns, block_bytes=COUNTING_BYTES)
 
 
-def _in_units(nats: np.ndarray) -> np.ndarray:
-    return np.rint(nats * UNITS).astype(np.int32)
+def _in_units(nats: Column) -> Column:
+    return F.rint(nats * UNITS).cast("int")

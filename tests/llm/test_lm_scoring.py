@@ -46,7 +46,7 @@ def test_losses_equal_those_of_plain_models(rows, as_if_large, min_share, in_hal
     words = [(text or "").lower().split() for _, text, *_ in records]
     target = [listed for listed, record in zip(words, records) if record[2] == "ka"]
     counts = Counter(word for listed in target for word in listed)
-    vocabulary = {word for word, count in counts.items() if count >= max(2, min_share * counts.total())}
+    vocabulary = {word for word, count in counts.items() if count >= 2}
 
     def half_of(listed: list[str]) -> int:
         return int(folded_words(pa.array([" ".join(listed)])).values.sum() % 2)
@@ -64,6 +64,15 @@ def test_losses_equal_those_of_plain_models(rows, as_if_large, min_share, in_hal
     assert by_id[9100].difference < min(by_id[n].difference for n in range(90) if n % 3)
 
 
+def test_scores_do_not_depend_on_which_words_the_tasks_hold(rows, as_if_large):
+    texts = [f"the the the the red fox once{n} the owl{n // 2} red" for n in range(8)]
+    records = [(n, text, "ka") for n, text in enumerate(texts)] + [(8, "der " * 40 + "red fox owl1", "or")]
+    docs = rows(DOCS, *records)
+    models = (fit_contrast(docs, F.col("lang") == "ka", min_share=share) for share in (1e-6, 0.1, 1.0))
+    all_held, some_held, none_held = (tuples(score_contrast(docs, model)) for model in models)
+    assert all_held == some_held == none_held
+
+
 def test_an_empty_corpus_gives_uniform_models(rows):
     model = fit_contrast(rows(DOCS), F.lit(True))
     assert score_contrast(rows(DOCS), model).isEmpty()
