@@ -13,7 +13,6 @@ import string
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import chain
 from random import Random
 from typing import NamedTuple
@@ -280,7 +279,8 @@ def fit_secret_model(
 
     The network learns from a seeded sample of at most ``max_rows`` distinct findings of each table, so a large table
     cannot crowd out a small one. A quarter of the values are kept out, and all of their findings calibrate it: the
-    threshold makes the fewest mistakes among those that find ``min_recall`` of the secrets.
+    threshold makes the fewest mistakes among those that find ``min_recall`` of the secrets of every table, so
+    the easy secrets of a large table cannot make up for missing those of a small one.
     Null text is empty and unlabelled rows are ignored. Findings that lack either label are an error.
     """
     columns = [*Candidate._fields, "is_secret"]
@@ -299,9 +299,13 @@ def fit_secret_model(
         return {"logit": network.logits(list(map(Candidate, left.to_pylist(), value.to_pylist(), right.to_pylist())))}
 
     logit = per_text(score_findings, "logit float", "value", F.col("left"), F.col("right"))["logit"]
-    unseen = reduce(DataFrame.union, tables).where(held_out)
-    scores = ScoreHistogram.of(unseen, logit, F.col("is_secret"), -LOGIT_RANGE, LOGIT_RANGE)
-    return SecretModel(network, *scores.platt_scaling(), scores.best_threshold(min_recall=min_recall))
+    by_table = [
+        ScoreHistogram.of(table.where(held_out), logit, F.col("is_secret"), -LOGIT_RANGE, LOGIT_RANGE)
+        for table in tables
+    ]
+    positives, negatives = sum(part.positives for part in by_table), sum(part.negatives for part in by_table)
+    scores = ScoreHistogram(by_table[0].edges, positives, negatives)
+    return SecretModel(network, *scores.platt_scaling(), scores.best_threshold(min_recall, groups=by_table))
 
 
 def bootstrap_secret_model(docs: DataFrame, min_recall: float = 0.98, seed: int = 0) -> SecretModel:

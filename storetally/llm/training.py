@@ -3,7 +3,7 @@
 Thresholds and probabilities come from the scores of every labelled row, which Spark reduces to one histogram.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,14 +51,19 @@ class ScoreHistogram:
             counts[is_positive, number] = count
         return cls(np.linspace(low, high, BINS + 1), counts[1], counts[0])
 
-    def best_threshold(self, min_recall: float = 0.0, max_false_rate: float = 1.0) -> float:
+    def best_threshold(
+        self, min_recall: float = 0.0, max_false_rate: float = 1.0, groups: Sequence["ScoreHistogram"] = ()
+    ) -> float:
         """The score from which to call rows positive: the one with the fewest mistakes that meets the given limit.
 
+        ``min_recall`` also holds within each of the ``groups``, which are parts of these rows with the same edges.
         Of equally good thresholds the middle one is taken, which leaves the widest margin for unseen rows.
         """
         missed = np.concatenate([[0], np.cumsum(self.positives)])
         false = self.negatives.sum() - np.concatenate([[0], np.cumsum(self.negatives)])
         allowed = (missed <= (1 - min_recall) * missed[-1]) & (false <= max_false_rate * false[0])
+        for group in groups:
+            allowed[1:] &= np.cumsum(group.positives) <= (1 - min_recall) * group.positives.sum()
         if not allowed.any():
             raise ValueError(f"no threshold has a recall of {min_recall} at a false rate of {max_false_rate}")
         mistakes = np.where(allowed, missed + false, np.inf)

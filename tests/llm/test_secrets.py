@@ -118,6 +118,18 @@ def test_odd_rows_are_scanned_and_redacted(rows, model):
     assert tuples(redacted, "doc_id", "text") == tuples(rows(DOCS, *cleaned, *ODD_ROWS), "doc_id", "text")
 
 
+def test_a_large_table_of_easy_secrets_does_not_lower_the_recall_of_a_small_one(rows):
+    # Made-up findings. The small table's secrets look just like the large table's harmless values.
+    fields = "left: string, value: string, right: string, is_secret: boolean"
+    easy = [("token = ", f"{n * 7919:024x}", "", True) for n in range(12_000)]
+    numbers = Random(0).sample(range(10_000, 100_000), 2000)
+    harmless = [("see ", f"item-{n}", "", False) for n in numbers[160:]]
+    hard = [("see ", f"item-{n}", "", True) for n in numbers[:160]]
+    model = fit_secret_model([rows(fields, *easy, *harmless), rows(fields, *hard)], steps=100)
+    logits = model.network.logits([Candidate(*finding[:3]) for finding in hard])
+    assert np.mean(logits >= model.threshold) >= 0.9
+
+
 def test_findings_need_both_labels(rows):
     findings = rows("left: string, value: string, right: string, is_secret: boolean", (None, "a", "", True), ("", "b"))
     with pytest.raises(ValueError):
