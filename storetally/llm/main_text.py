@@ -13,9 +13,9 @@ import json
 import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, reduce
 from html import unescape
 from itertools import batched, groupby
 from operator import itemgetter
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetally.llm.corpus import whole_text
+from storetally.llm.corpus import per_text, whole_text
 from storetally.scaling import join_lookup
 from storetally.storage import materialize
 
@@ -265,17 +265,12 @@ def align(one: Node, other: Node) -> Node:
     return Node(*one[:3], one.pages + other.pages, tuple(_align_bodies(one.body, other.body)), None)
 
 
-def pruned(wrapper: Node, max_nodes: int) -> Node:
-    """The wrapper without the elements that the fewest pages have. Such pages supply them again when they are read."""
-    pages = sorted((node.pages for node in wrapper.descendants()), reverse=True)
-    if len(pages) <= max_nodes:
-        return wrapper
-
-    def prune(node: Node) -> Node:
-        kept = ([prune(child) for child in group.nodes if child.pages > pages[max_nodes]] for group in node.body)
-        return node._replace(body=tuple(group._replace(nodes=tuple(n)) for group, n in zip(node.body, kept) if n))
-
-    return prune(wrapper)
+def separate_nodes(node: Node, path: str = "html") -> Iterator[tuple[str, Node]]:
+    """Every node with the order of its children but not their content, by its path: the kinds from the root on."""
+    emptied = (tuple(child._replace(body=(), slot=None) for child in group.nodes) for group in node.body)
+    yield path, node._replace(body=tuple(group._replace(nodes=nodes) for group, nodes in zip(node.body, emptied)))
+    for child in node.children():
+        yield from separate_nodes(child, f"{path} {child.kind}")
 
 
 def encode(wrapper: Node) -> bytes:
@@ -412,8 +407,8 @@ class Area(NamedTuple):
         return self.weight * heading * (1 if self.tags.isdisjoint(LANDMARKS) else EMPHASIS)
 
 
-def weigh(node: Node) -> Area:
-    """The areas of a wrapper's nodes."""
+def weigh(node: Node, weighed: Mapping[str, Area] | None = None) -> Area:
+    """The areas of a wrapper's nodes. ``weighed`` gives those of the node's children by kind, if they are known."""
     if node.slot:
         chars, link_chars = node.slot.chars / node.pages, node.slot.link_chars / node.pages
         template = node.slot.template
@@ -424,7 +419,8 @@ def weigh(node: Node) -> Area:
     chars = link_chars = weight = 0.0
     for group in node.body:
         for child in group.nodes:
-            area = children[child.kind] = _in_repetition(child, weigh(child)) if group.repeated else weigh(child)
+            area = weighed[child.kind] if weighed else weigh(child)
+            area = children[child.kind] = _in_repetition(child, area) if group.repeated else area
             if not _is_clutter(child, area):
                 present = child.pages / node.pages
                 chars += area.chars * present
@@ -498,11 +494,13 @@ def _is_clutter(node: Node, area: Area) -> bool:
 
 # --- A wrapper per host, applied to each of its pages -----------------------------------------------------------------
 
-WRAPPERS = "host string, wrapper binary"
+PARTIAL_WRAPPERS = "host string, wrapper binary, full boolean"
+WRAPPERS = "host string, wrapper binary, path string, area string"
 # A host's partial wrappers are first merged in this many lanes, so no task gets one from every other task.
 LANES = 32
-# How many wrappers a task holds at a time, and after how many alignments it prunes one.
-OPEN_HOSTS, PRUNE_EVERY = 256, 16
+# How many wrappers a task holds at a time, and after how many alignments it counts the nodes of one.
+OPEN_HOSTS, COUNT_EVERY = 256, 16
+NODES_PER_BATCH = 1024
 
 
 def url_host(url: Column | str) -> Column:
@@ -515,16 +513,17 @@ def infer_wrappers(pages: DataFrame, max_nodes: int = 2000) -> DataFrame:
     """One (``host``, ``wrapper``) from all pages (``url``, ``html``) of each host.
 
     Every task aligns the pages that it reads, and only wrappers are shuffled, so a host may have any number of pages.
-    A wrapper keeps its ``max_nodes`` most widespread elements; pages with others are still read whole.
+    A wrapper of more than ``max_nodes`` nodes is stored as a row for each, with its ``path`` and ``area``; only the
+    root's row has a ``wrapper``, which is the bare root. The limit bounds memory and leaves nothing out.
     """
 
-    def generalised(wrapper: Node | None, other: Node, step: int) -> Node:
-        merged = align(wrapper, other) if wrapper else other
-        return merged if step % PRUNE_EVERY else pruned(merged, max_nodes)
+    def is_full(wrapper: Node) -> bool:
+        return sum(1 for _ in wrapper.descendants()) > max_nodes
 
     def emit(wrappers: dict[str, Node]) -> pa.RecordBatch:
-        encoded = pa.array([encode(pruned(wrapper, max_nodes)) for wrapper in wrappers.values()], pa.binary())
-        return pa.record_batch({"host": pa.array(list(wrappers), pa.string()), "wrapper": encoded})
+        encoded = pa.array(map(encode, wrappers.values()), pa.binary())
+        full = pa.array(map(is_full, wrappers.values()), pa.bool_())
+        return pa.record_batch({"host": pa.array(list(wrappers), pa.string()), "wrapper": encoded, "full": full})
 
     def align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers = {}
@@ -532,24 +531,116 @@ def infer_wrappers(pages: DataFrame, max_nodes: int = 2000) -> DataFrame:
             if len(wrappers) == OPEN_HOSTS and host not in wrappers:
                 yield emit(wrappers)
                 wrappers = {}
-            known = wrappers.get(host)
-            wrappers[host] = generalised(known, page_wrapper(html), known.pages if known else 1)
+            page = page_wrapper(html)
+            wrappers[host] = align(wrappers[host], page) if host in wrappers else page
+            if wrappers[host].pages % COUNT_EVERY == 0 and is_full(wrappers[host]):
+                yield emit({host: wrappers.pop(host)})
         yield emit(wrappers)
 
     def align_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, partials in groupby(_rows(batches), itemgetter(0)):
             wrapper = None
-            for step, (_, encoded) in enumerate(partials, 1):
-                wrapper = generalised(wrapper, decode(encoded), step)
-            yield emit({host: wrapper})
-
-    wrappers = pages.select(url_host("url"), whole_text("html")).toDF("host", "html").dropna()
-    wrappers = wrappers.mapInArrow(align_pages, WRAPPERS)
+            for _, encoded, full in partials:
+                if full:
+                    yield pa.record_batch({"host": [host], "wrapper": [encoded], "full": [True]})
+                    continue
+                wrapper = align(wrapper, decode(encoded)) if wrapper else decode(encoded)
+                if is_full(wrapper):
+                    yield emit({host: wrapper})
+                    wrapper = None
+            if wrapper:
+                yield emit({host: wrapper})
+
+    partials = pages.select(url_host("url"), whole_text("html")).toDF("host", "html").dropna()
+    partials = partials.mapInArrow(align_pages, PARTIAL_WRAPPERS)
     # The lane follows from the task, so a task that is run again sends the same pages' wrappers the same way.
+    # Full wrappers only pass through, and are spread over all tasks.
     for lane in (F.spark_partition_id() % LANES, F.lit(0)):
-        dealt = wrappers.withColumn("lane", lane).repartition("host", "lane").drop("lane")
-        wrappers = dealt.sortWithinPartitions("host", "wrapper").mapInArrow(align_wrappers, WRAPPERS)
-    return materialize(wrappers)
+        in_lanes = partials.withColumn("lane", F.when(F.col("full"), F.xxhash64("wrapper")).otherwise(lane))
+        dealt = in_lanes.repartition("host", "lane").drop("lane")
+        partials = dealt.sortWithinPartitions("host", "wrapper").mapInArrow(align_wrappers, PARTIAL_WRAPPERS)
+    partials = materialize(partials)
+
+    large_hosts = partials.where(F.col("full")).select("host").distinct()
+    whole = partials.select("host", "wrapper", *(F.lit(None).cast("string").alias(name) for name in ("path", "area")))
+    if large_hosts.isEmpty():
+        return whole
+    by_node = _node_areas(partials.join(large_hosts, "host", "left_semi"))
+    wrappers = whole.join(large_hosts, "host", "left_anti").unionByName(by_node)
+    return materialize(wrappers.sortWithinPartitions("host", "path"))
+
+
+def _node_areas(partials: DataFrame) -> DataFrame:
+    """Align each host's partial wrappers node by node and weigh the result, without ever holding all of it."""
+
+    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for host, encoded in _rows(batches):
+            paths, nodes = zip(*separate_nodes(decode(encoded)))
+            yield pa.record_batch({"host": [host] * len(paths), "path": paths, "node": list(map(encode, nodes))})
+
+    def aligned_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for (host, path), parts in groupby(_rows(batches), itemgetter(0, 1)):
+            # Parts are paired off as in a merge sort, so that a node with very many children is seldom copied.
+            stack = []
+            for count, (_, _, encoded) in enumerate(parts, 1):
+                stack.append(decode(encoded))
+                while len(stack) > count.bit_count():
+                    stack[-2:] = [align(*stack[-2:])]
+            yield host, path, encode(reduce(align, stack))
+
+    def weighed_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        waiting = defaultdict(dict)
+        for host, path, encoded in _rows(batches):
+            node, parent = decode(encoded), path.rpartition(" ")[0]
+            area = weigh(node, waiting.pop(path, None))
+            for kind, child in area.children.items():
+                yield host, None, f"{path} {kind}", _encode_area(child)
+            if parent:
+                waiting[parent][node.kind] = area._replace(children=dict.fromkeys(area.children))
+            else:
+                yield host, encode(node._replace(body=())), path, _encode_area(area)
+
+    def in_batches(rows: Iterator[tuple], **types: pa.DataType) -> Iterator[pa.RecordBatch]:
+        for batch in batched(rows, NODES_PER_BATCH):
+            yield pa.record_batch(list(zip(*batch)), pa.schema(types))
+
+    def align_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches(aligned_nodes(batches), host=pa.string(), path=pa.string(), node=pa.binary())
+
+    def weigh_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = weighed_nodes(batches)
+        return in_batches(rows, host=pa.string(), wrapper=pa.binary(), path=pa.string(), area=pa.string())
+
+    nodes = "host string, path string, node binary"
+    return (
+        partials.select("host", "wrapper")
+        .mapInArrow(take_apart, nodes)
+        .repartition("host", "path")
+        .sortWithinPartitions("host", "path", "node")
+        .mapInArrow(align_nodes, nodes)
+        # In falling order of paths, a node comes right after all that it contains.
+        .repartition("host")
+        .sortWithinPartitions("host", F.desc("path"))
+        .mapInArrow(weigh_nodes, WRAPPERS)
+    )
+
+
+def _encode_area(area: Area) -> str:
+    """The area as JSON, without its children."""
+    return json.dumps(area._replace(tags=sorted(area.tags), template=sorted(area.template), children={}))
+
+
+def _assemble_areas(rows: list[dict[str, str]]) -> Area:
+    """The root's area, with those of all other given paths below it."""
+    areas = {}
+    for row in sorted(rows, key=itemgetter("path")):
+        stored = Area(*json.loads(row["area"]))
+        area = stored._replace(tags=frozenset(stored.tags), template=frozenset(map(tuple, stored.template)))
+        parent, _, kind = row["path"].rpartition(" ")
+        areas[row["path"]] = area
+        if parent:
+            areas[parent].children[kind] = area
+    return areas["html"]
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -565,19 +656,37 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     located = pages.select("page_id", "url", whole_text("html").alias("html"), url_host("url").alias("host"))
-    wrapped = join_lookup(located, wrappers, ["host"], "page_id", "left")
+    sites = wrappers.where(F.isnotnull("wrapper")).select("host", "wrapper", F.isnotnull("path").alias("by_node"))
+    wrapped = join_lookup(located, sites, ["host"], "page_id", "left")
+
+    def list_paths(htmls: pa.Array) -> dict[str, list]:
+        return {"paths": [[path for path, _ in separate_nodes(page_wrapper(html.as_py()))] for html in htmls]}
+
+    # Where a wrapper is stored by node, each page gets the areas of just the nodes that it has.
+    areas = wrappers.where(F.isnotnull("path")).select("host", "path", "area")
+    if areas.isEmpty():
+        wrapped = wrapped.withColumn("areas", F.lit(None).cast("array<struct<path: string, area: string>>"))
+    else:
+        large = wrapped.where(F.col("by_node")).withColumn("digest", F.unhex(F.sha2("html", 256)))
+        paths = per_text(list_paths, "paths array<string>", "html")["paths"]
+        asked = materialize(large.select("host", "digest", F.explode_outer(paths).alias("path")))
+        found = join_lookup(asked, areas, ["host", "path"], "digest")
+        by_page = found.groupBy("host", "digest").agg(F.collect_set(F.struct("path", "area")).alias("areas"))
+        large = large.join(by_page.hint("merge"), ["host", "digest"], "left").drop("digest")
+        wrapped = wrapped.where(~F.col("by_node").eqNullSafe(True)).unionByName(large, allowMissingColumns=True)
 
     def read_articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         site = lru_cache(OPEN_HOSTS)(lambda encoded: weigh(decode(encoded)))
         for batch in batches:
             texts = []
-            for html, encoded in _rows([batch.select(["html", "wrapper"])]):
+            for html, encoded, joined in _rows([batch.select(["html", "wrapper", "areas"])]):
                 page = page_wrapper(html)
-                texts.append(article_text(page, site(encoded) if encoded else weigh(page)))
+                area = _assemble_areas(joined) if joined else site(encoded) if encoded else weigh(page)
+                texts.append(article_text(page, area))
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     schema = located.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
-    return wrapped.drop("host").mapInArrow(read_articles, schema)
+    return wrapped.drop("host", "by_node").mapInArrow(read_articles, schema)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -172,6 +172,19 @@ def test_a_pruned_wrapper_loses_no_text(rows):
     assert tuples(extract_main_text(pages, wrappers), "page_id", "text") == [(n, str(n)) for n in range(80)]
 
 
+@pytest.mark.parametrize("max_nodes", [5, 30])
+def test_the_node_limit_changes_no_text(rows, as_if_large, max_nodes):
+    cases = [
+        (f"https://site{site}.example/{number}", *made_page(layout, number))
+        for site, layout in enumerate(SITES.values())
+        for number in range(40)
+    ]
+    cases += [cases[0], (None, "<p>no host", "no host"), ("http://small.example", "<p>few nodes", "few nodes")]
+    pages = rows(PAGES, *((None, url, html) for url, html, _ in cases)).repartition(2)
+    found = extract_main_text(pages, infer_wrappers(pages, max_nodes))
+    assert Counter(tuples(found, "url", "text")) == Counter((url, text) for url, _, text in cases)
+
+
 def test_an_empty_table(rows):
     assert extract_main_text(rows(PAGES)).isEmpty()
 
