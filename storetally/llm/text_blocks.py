@@ -1,6 +1,6 @@
 """Words, lines and their hashes for many texts at once, computed on Arrow's buffers inside a task."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 2**19
 # Each row counts as this many bytes more, so that a block of tiny texts has a bounded number of rows.
 ROW_BYTES = 256
+RUN_ROWS = 2**16
 
 # An odd base for polynomial hashes modulo 2**64, and its inverse.
 BASE = 0x9E3779B97F4A7C15
@@ -27,6 +28,21 @@ def in_blocks(texts: pa.Array, *others: pa.Array, block_bytes: int = BLOCK_BYTES
         yield tuple(column[start:end] for column in (texts, *others))
 
 
+def whole_runs(
+    batches: Iterator[pa.RecordBatch], starts_in: Callable[[pa.RecordBatch], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """Join and cut a task's batches so that no run of rows is split. ``starts_in`` gives rows at which one begins."""
+    waiting, rows = [], 0
+    for batch in batches:
+        if rows >= RUN_ROWS and len(starts := starts_in(batch)):
+            yield pa.concat_batches([*waiting, batch[: starts[0]]])
+            waiting, rows, batch = [], 0, batch[starts[0] :]
+        waiting.append(batch)
+        rows += len(batch)
+    if rows:
+        yield pa.concat_batches(waiting)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread every bit of unsigned 64-bit values over all bits, with the SplitMix64 finaliser."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
