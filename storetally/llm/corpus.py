@@ -64,6 +64,29 @@ def seeded_sample(rows: DataFrame, keys: list[str], size: int, seed: int) -> Dat
     return likely.orderBy(draw, *keys).limit(size)
 
 
+def count_floor(counts: DataFrame, count: str, weight: Column, limit: float) -> int:
+    """A count from which on the rows together weigh no more than the limit. Tied rows are all in or all out."""
+    # Eight steps per doubling, so a few hundred rows at most.
+    steps = counts.groupBy(F.floor(8 * F.log2(count))).agg(F.max(count), F.sum(weight)).collect()
+    for _, highest, weighed in sorted(steps, key=lambda step: -step[1]):
+        limit -= weighed
+        if limit < 0:
+            return highest + 1
+    return 0
+
+
+def finish_step(rows: DataFrame) -> DataFrame:
+    """Store the result of a step with large shuffles, and let Spark free their files before the next one starts.
+
+    Spark removes a shuffle's files when its driver collects garbage, which it otherwise does every half hour.
+    """
+    stored = materialize(rows)
+    # Until another query has run, Spark's listeners still refer to the finished one.
+    stored.isEmpty()
+    rows.sparkSession._jvm.System.gc()
+    return stored
+
+
 def per_text(compute: Callable[..., Mapping], fields: str, text: Column | str, *others: Column) -> Column:
     """A struct column computed from whole texts, a block of them at a time.
 

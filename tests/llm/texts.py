@@ -52,3 +52,19 @@ def with_clashes(rows):
     """The rows with an extra column under each name that an operator might trip over."""
     from_id = rows[rows.columns[0]].cast("string")
     return rows.withColumns({name: from_id for name in CLASHING if name not in rows.columns})
+
+
+# Pieces that tokenizers treat specially, next to each other and to white space of every kind.
+TRICKY_PIECES = [
+    *" \n\t\r\x0b\x1c\x85\xa0  　\0",
+    *"      ",
+    *"the Word ΟΔΟΣ İ ß é ́ ̸ < 's 'LL 12 ³ ... « — 가 가 漢字 🔥 \U0001e4d0 �".split(),
+    *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> <s> <unk> <0x41> </w>".split(),
+]
+
+
+def tricky_rows(count: int) -> list[tuple]:
+    """Documents made up of tricky pieces in random order."""
+    chance = Random(count)
+    texts = ("".join(chance.choices(TRICKY_PIECES, k=chance.randrange(1, 40))) for _ in range(count))
+    return [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)]
