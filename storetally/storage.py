@@ -148,9 +148,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the result has a measured size, and later steps read only the columns they need.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the scratch table goes when the block ends. A long-running job needs that."""
+    with Folder(rows.sparkSession, shared_folder(rows.sparkSession)).draft_subfolder() as folder:
+        yield _written(rows, folder.path)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/data")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
 
 
 @contextmanager
