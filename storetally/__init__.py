@@ -8,6 +8,8 @@ SPARK_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Otherwise reading a table with a folder per day starts by running one task for each folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # A job runs many short queries, so let them share compiled code under one class loader.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -9,7 +9,6 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime, timedelta
-from functools import reduce
 from uuid import uuid4
 
 import pyarrow as pa
@@ -202,7 +201,10 @@ class Versions:
 
     def current(self) -> Version:
         """The latest complete version."""
-        number = self._log.last_number(_file_name)
+        return self.numbered(self._log.last_number(_file_name))
+
+    def numbered(self, number: int) -> Version:
+        """The version with that number."""
         return Version(**self._log.read_json(_file_name(number))) if number else Version()
 
     def require_current(self) -> Version:
@@ -222,7 +224,7 @@ class Versions:
 
     def publish(self, after: Version, folders: list[str], **details) -> None:
         """Make the folders current; raises ``FileExistsError`` if another job has published since ``after``."""
-        version = Version(after.number + 1, folders, details)
+        version = Version(after.number + 1, folders, after.details | details)
         self._log.create_json(_file_name(version.number), asdict(version))
 
     def unused_paths(self) -> list[str]:
@@ -234,6 +236,8 @@ class Versions:
 
 # --- Parquet tables that can be replaced, upserted by key or refreshed by day, all or nothing -------------------------
 
+DEFAULT_BUCKETS = 32
+
 
 class StoredTable:
     """A table that is replaced as a whole."""
@@ -262,109 +266,160 @@ class StoredTable:
         yield self._scan(folders, rows.schema)
         self._publish(previous, folders, rows.schema)
 
+    def append(self, rows: DataFrame, batch: int | None = None, **notes) -> None:
+        """Add rows as one more folder. The rows of a stream's ``batch`` are added only once, however often it runs."""
+        version = self.versions.current()
+        if not self.has_batch(batch):
+            schema = _schema(version) if version.number else rows.schema
+            written = [] if version.number and rows.isEmpty() else self._write(_conform(rows, schema))
+            self._publish(version, version.folders + written, schema, batch=batch, **notes)
+
+    def has_batch(self, batch: int | None) -> bool:
+        """Whether the stream that writes the table has stored this batch."""
+        return batch is not None and batch <= self.note("batch", -1)
+
+    def note(self, name: str, default: object = None) -> object:
+        """A value that a writer published together with its rows."""
+        return self.versions.current().details.get(name, default)
+
     def _write(self, rows: DataFrame) -> list[str]:
         folder = self.versions.new_folder()
         rows.write.parquet(self.versions.path(folder))
         return [folder]
 
-    def _publish(self, after: Version, folders: list[str], schema: StructType) -> None:
-        self.versions.publish(after, folders, schema=schema.jsonValue())
+    def _publish(self, after: Version, folders: list[str], schema: StructType, **notes) -> None:
+        given = {name: value for name, value in notes.items() if value is not None}
+        self.versions.publish(after, folders, schema=schema.jsonValue(), **given)
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self.versions.path, folders))
 
 
-class KeyedTable(StoredTable):
-    """A table with one row per non-null key.
+class PartitionedTable(StoredTable):
+    """A table with one folder per partition. A change writes the partitions that it touches anew, and no others."""
 
-    An upsert writes only the changed rows, and readers lay them over the older ones. Beyond ``max_pending`` folders
-    the newest are merged, which keeps reads short. A merge leaves alone every folder that is much larger than all
-    newer ones together, so small upserts never cause the whole table to be rewritten.
-    """
+    def __init__(self, spark: SparkSession, path: str, **layout):
+        super().__init__(spark, path)
+        stored = self.versions.current().details
+        # A layout matters when the table is first written; later writers follow what is stored.
+        self.layout = {name: stored.get(name, value) for name, value in layout.items()}
+        self.clustered_by: list[str] = []
 
-    MERGE_RATIO = 2
+    def read_partitions(self, names: Collection[str]) -> DataFrame:
+        """The rows of some partitions, without opening the others."""
+        return self._scan_partitions(self.versions.require_current(), names)
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_pending: int = 16):
-        super().__init__(spark, path)
+    def replace_partitions(self, names: Collection[str], rows: DataFrame, **notes) -> None:
+        """Make these rows the content of the named partitions."""
+        self._rewrite(self.versions.current(), names, rows, **notes)
+
+    def changed_since(self, number: int) -> set[str]:
+        """The partitions that were written or cleared after the version with that number."""
+        return set(map(_partition_of, {*self.versions.numbered(number).folders} ^ {*self.versions.current().folders}))
+
+    def _partition(self) -> Column:
+        """The name of a row's partition."""
+        raise NotImplementedError
+
+    def _scan_partitions(self, version: Version, names: Collection[str]) -> DataFrame:
+        return self._scan([folder for folder in version.folders if _partition_of(folder) in names], _schema(version))
+
+    def _rewrite(self, version: Version, names: Collection[str], rows: DataFrame, **notes) -> None:
+        schema = _schema(version) if version.number else rows.schema
+        self._swap(version, names, self._write(_conform(rows, schema)) if names else [], schema, **notes)
+
+    def _swap(self, version: Version, names: Collection[str], written: list[str], schema: StructType, **notes) -> None:
+        if any(_partition_of(folder) not in names for folder in written):
+            raise ValueError("some rows lie outside the part of the table that they are to replace")
+        kept = [folder for folder in version.folders if _partition_of(folder) not in names]
+        self._publish(version, kept + written, schema, **notes)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        return self._write_placed(rows.withColumn("folder", self._partition()))
+
+    def _write_placed(self, placed: DataFrame) -> list[str]:
+        folder = self.versions.new_folder()
+        path = self.versions.path(folder)
+        # Rebalancing gathers small partitions into few files and splits a heavy one over many tasks.
+        ordered = placed.hint("rebalance", "folder").sortWithinPartitions("folder", *self.clustered_by)
+        ordered.write.options(**bloom_filters(*self.clustered_by[:1])).partitionBy("folder").parquet(path)
+        return [f"{folder}/{name}" for name in Folder(self.spark, path).names()]
+
+    def _publish(self, after: Version, folders: list[str], schema: StructType, **notes) -> None:
+        super()._publish(after, folders, schema, **self.layout, **notes)
+
+
+class KeyedTable(PartitionedTable):
+    """A table whose rows are replaced by non-null key, in ``buckets`` folders by a hash of the first key column."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS):
+        super().__init__(spark, path, buckets=buckets)
         self.keys = list(keys)
-        self.max_pending = max_pending
 
-    def read(self) -> DataFrame:
-        version = self.versions.require_current()
-        base, *pending = version.folders
-        rows = self._scan([base], _schema(version))
-        if not pending:
-            return rows
-        untouched = rows.join(self._scan(pending, _schema(version)).select(*self.keys), self.keys, "left_anti")
-        changes = self._latest_changes(pending, _schema(version))
-        return changes.where(~F.col("_deleted")).select(*rows.columns).unionByName(untouched)
-
-    def upsert(self, rows: DataFrame, delete_when: Column | None = None, newer_by: str | None = None) -> None:
-        """Insert or replace rows, at most one per key; rows meeting ``delete_when`` remove their key instead.
-
-        With ``newer_by``, a row is ignored if the stored one has a higher value in that column, so
-        replaying old input never sets the table back.
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share their first key column with one of these, read from their buckets alone."""
+        key = self.keys[0]
+        return self.read_partitions(self._buckets_of(rows)).join(rows.select(key).distinct(), key, "left_semi")
+
+    def upsert(
+        self, rows: DataFrame, delete_when: Column | None = None, newer_by: str | None = None, batch: int | None = None
+    ) -> None:
+        """Put rows in the place of all stored ones with their key; rows meeting ``delete_when`` only remove those.
+
+        With ``newer_by``, a row is ignored if the stored one has a higher value in that column, so replaying old input
+        never sets the table back. A stream's ``batch`` is recorded for :meth:`has_batch`.
         """
-        deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
+        stays = F.lit(True) if delete_when is None else ~delete_when.eqNullSafe(True)
         version = self.versions.current()
         if not version.number:
-            self._publish(version, self._write(rows.where(~deleted)), rows.schema)
+            self._publish(version, self._write(rows.where(stays)), rows.schema, batch=batch)
             return
-        if newer_by:
-            stored = self.read().select(*self.keys, F.col(newer_by).alias("_stored"))
-            is_current = F.col("_stored").isNull() | (F.col("_stored") <= F.col(newer_by))
-            rows = rows.join(stored, self.keys, "left").where(is_current).drop("_stored")
-        schema = _schema(version)
-        folders = version.folders + self._write(_conform(rows, schema).withColumn("_deleted", deleted))
-        self._publish(version, folders, schema)
-        if len(folders) > self.max_pending:
-            self._merge_newest()
-
-    def _latest_changes(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        flagged = schema.add("_deleted", "boolean")
-        if len(folders) == 1:
-            return self._scan(folders, flagged)
-        changes = (self._scan([name], flagged).withColumn("_order", F.lit(at)) for at, name in enumerate(folders))
-        values = [F.max_by(name, "_order").alias(name) for name in flagged.names if name not in self.keys]
-        return reduce(DataFrame.union, changes).groupBy(*self.keys).agg(*values)
-
-    def _merge_newest(self) -> None:
-        version = self.versions.current()
-        sizes = [Folder(self.spark, self.versions.path(name)).size() for name in version.folders]
-        kept = len(sizes) - 2
-        while kept and sizes[kept - 1] <= self.MERGE_RATIO * sum(sizes[kept:]):
-            kept -= 1
-        merged = self._latest_changes(version.folders[kept:], _schema(version)) if kept else self.read()
-        self._publish(version, version.folders[:kept] + self._write(merged), _schema(version))
+        with temporary_table(_conform(rows, _schema(version))) as changes:
+            buckets = self._buckets_of(changes)
+            stored = self._scan_partitions(version, buckets)
+            if newer_by:
+                known = changes.join(stored.select(*self.keys, F.col(newer_by).alias("_stored")), self.keys, "left")
+                changes = known.where(F.isnull("_stored") | (F.col("_stored") <= F.col(newer_by))).drop("_stored")
+            merged = stored.join(changes, self.keys, "left_anti").unionByName(changes.where(stays))
+            self._rewrite(version, buckets, merged, batch=batch)
+
+    def _partition(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.layout["buckets"])).cast("string")
 
+    def _buckets_of(self, rows: DataFrame) -> set[str]:
+        return {name for (name,) in rows.select(self._partition()).distinct().collect()}
 
-class DatedTable(StoredTable):
-    """A table in folders by month or day, in which a refresh writes only the rows of the days that it touches.
 
-    Such rows carry the number of their revision. The table's version records each revised day's latest one, and
-    readers skip the older rows that a month's folder still holds.
-    ``grain`` matters when the table is first written; later writers follow what is stored.
+class DatedTable(PartitionedTable):
+    """A table with a folder per ``day`` or per ``month``, as ``grain`` says, and one for the rows without a date.
+
+    With ``looked_up_by``, each file is sorted by that column and then by date, and has a Bloom filter on it. A search
+    for one of its values then skips the files and pages without it.
     """
 
     UNDATED = "undated"
     PERIOD_LENGTHS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str, grain: str = "month"):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, date_column: str, grain: str = "day", looked_up_by: str | None = None
+    ):
+        super().__init__(spark, path, grain=grain)
         self.date_column = date_column
-        self.grain = self.versions.current().details.get("grain", grain)
-        self._period_length = self.PERIOD_LENGTHS[self.grain]
+        self.clustered_by = [looked_up_by, date_column] if looked_up_by else []
+        self._period_length = self.PERIOD_LENGTHS[self.layout["grain"]]
 
-    def read(self) -> DataFrame:
-        version = self.versions.require_current()
-        return self._current_rows(version, version.folders)
+    def read_between(self, first: date | None, last: date | None, months: Collection[int] | None = None) -> DataFrame:
+        """The rows from one day to another, inclusive, in some months of the year, without opening other folders.
 
-    def read_between(self, first: date, last: date) -> DataFrame:
-        """The rows from one day to another, inclusive, without opening the other folders."""
+        Each limit may be left out. Undated rows are read only without any.
+        """
+        if not (first or last or months):
+            return self.read()
         version = self.versions.require_current()
-        low, high = (day.isoformat()[: self._period_length] for day in (first, last))
-        folders = [folder for folder in version.folders if low <= _period_of(folder) <= high]
-        return self._current_rows(version, folders).where(within(F.col(self.date_column), first, last))
+        low, high = (day.isoformat()[: self._period_length] for day in (first or date.min, last or date.max))
+        periods = {name for name in map(_partition_of, version.folders) if low <= name <= high}
+        periods = {name for name in periods if not months or int(name.split("-")[1]) in months}
+        return self._scan_partitions(version, periods).where(within(F.col(self.date_column), first, last))
 
     def replace_days(self, rows: DataFrame, days: DataFrame) -> None:
         """Make ``rows`` the content of the given days. A day without rows is cleared."""
@@ -383,57 +438,24 @@ class DatedTable(StoredTable):
         touched = {day for (day,) in days.select(self._day()).distinct().collect()}
         if not touched:
             return
-        schema, revision = _schema(version), version.number + 1
-        in_touched = self._is_one_of(touched)
-        stored = self._current_rows(version, _in_periods(version.folders, self._periods(touched))).where(in_touched)
-        written = self._write(_conform(change(stored), schema).withColumn("_revision", F.lit(revision)))
-        if not self._scan(written, schema).where(~in_touched.eqNullSafe(True)).isEmpty():
-            raise ValueError("the revised rows lie outside the given days")
-
-        revised = version.details.get("revised", {}) | dict.fromkeys(touched, revision)
-        origins = version.details.get("origins", {}) | dict.fromkeys(written, revision)
-        in_use = {(number, day[: self._period_length]) for day, number in revised.items()}
-
-        def is_read(folder: str) -> bool:
-            period = _period_of(folder)
-            return (origins[folder], period) in in_use if folder in origins else period not in revised
-
-        folders = list(filter(is_read, version.folders + written))
-        origins = {folder: origins[folder] for folder in folders if folder in origins}
-        self._publish(version, folders, schema, revised=revised, origins=origins)
-
-    def _current_rows(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        revised = version.details.get("revised", {})
-        # Where a day has a folder of its own, the older rows went with the older folder.
-        masked = [{"_day": day, "_latest": n} for day, n in revised.items() if len(day) > self._period_length]
-        if not masked:
-            return self._scan(folders, _schema(version))
-        # One row per calendar day, so safe to broadcast.
-        latest = F.broadcast(self.spark.createDataFrame(pa.Table.from_pylist(masked)))
-        rows = self._scan(folders, _schema(version).add("_revision", "integer"))
-        older = ~F.col("_revision").eqNullSafe(F.col("_latest"))
-        return rows.join(latest, (F.col(self.date_column) == F.to_date("_day")) & older, "left_anti").drop("_revision")
+        periods, is_touched = {day[: self._period_length] for day in touched}, self._day().isin(touched)
+        stored = self._scan_partitions(version, periods)
+        revised = _conform(change(stored.where(is_touched)), stored.schema)
+        # A revised row that has left its days gets a folder of its own, which fails the write.
+        placed = revised.withColumn("folder", F.when(is_touched, self._partition()).otherwise("stray"))
+        others = stored.where(~is_touched).withColumn("folder", self._partition())
+        self._swap(version, periods, self._write_placed(placed.union(others)), stored.schema)
 
     def _day(self) -> Column:
         return F.coalesce(F.col(self.date_column).cast("string"), F.lit(self.UNDATED))
 
-    def _periods(self, days: Collection[str]) -> set[str]:
-        return {day[: self._period_length] for day in days}
+    def _partition(self) -> Column:
+        return F.substring(self._day(), 1, self._period_length)
 
-    def _is_one_of(self, days: Collection[str]) -> Column:
-        among = F.col(self.date_column).isin([F.lit(day).cast("date") for day in days if day != self.UNDATED])
-        return among | F.isnull(self.date_column) if self.UNDATED in days else among
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = self.versions.new_folder()
-        path = self.versions.path(folder)
-        # Rebalancing gathers small periods into few files and splits a heavy one over many tasks.
-        periods = rows.withColumn("period", F.substring(self._day(), 1, self._period_length))
-        periods.hint("rebalance", "period").write.partitionBy("period").parquet(path)
-        return [f"{folder}/{name}" for name in Folder(self.spark, path).names()]
-
-    def _publish(self, after: Version, folders: list[str], schema: StructType, **details) -> None:
-        self.versions.publish(after, folders, schema=schema.jsonValue(), grain=self.grain, **details)
+def bloom_filters(*columns: str) -> dict[str, bool]:
+    """The write options that give columns Parquet's own Bloom filters, where they outgrow its dictionaries."""
+    return {f"parquet.bloom.filter.enabled#{name}": True for name in columns}
 
 
 def _schema(version: Version) -> StructType:
@@ -447,62 +469,78 @@ def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*schema.names)
 
 
-def _period_of(folder: str) -> str:
-    return folder.rpartition("period=")[2]
-
-
-def _in_periods(folders: Sequence[str], periods: Collection[str]) -> list[str]:
-    return [folder for folder in folders if _period_of(folder) in periods]
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 # --- The shop's stored tables, under one folder -----------------------------------------------------------------------
 
 # The tables that are upserted, with their keys.
 KEYED_TABLES = {
+    "ad_shop_days": ["report_date"],
     "briefing_analysis": ["report_date"],
+    "campaign_crawls": ["report_date"],
+    "campaign_runs": ["report_date"],
     "chat_answers": ["message_id"],
     "chat_intent_counts": ["message_date", "route", "intent"],
     "competitor_analysis": ["report_date", "brand"],
+    "competitor_runs": ["report_date"],
     "customer_summary": ["cust_key"],
     "daily_shop_stats": ["order_date"],
     "daily_stats": ["report_date"],
+    "landed_accounts": ["report_date"],
+    "landed_shop_days": ["report_date", "crawl_id"],
+    "live_customers": ["cust_key"],
     "model_replies": ["report_date", "kind", "brand"],
     "model_reply_parts": ["report_date", "kind", "brand", "part"],
     "monthly_buyers": ["month"],
+    "order_sightings": ["order_no", "extract_id"],
+    "order_status_history": ["order_no"],
     "order_versions": ["order_key"],
     "product_totals": ["product"],
     "shipping_backlog": ["order_no"],
 }
 
-# The tables that are refreshed by day, with their date columns.
-DATED_TABLES = {"campaigns": "report_date", "competitor_products": "report_date", "product_sales": "order_date"}
+# The tables that are refreshed by day, with their date columns, and the column that some are searched by.
+DATED_TABLES = {
+    "campaigns": "report_date",
+    "competitor_products": "report_date",
+    "product_sales": "order_date",
+    "sales_summaries": "order_date",
+}
+LOOKED_UP_BY = {"product_sales": "product", "sales_summaries": "product"}
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """Gives each table by name, as in ``warehouse["daily_stats"].read()``.
 
-    ``grain`` sets whether new dated tables get a folder per ``month`` or per ``day``; choose days
-    once a month is too large to scan for one of its days.
+    New dated tables get a folder per ``grain``, which is ``day`` or ``month``, and new keyed ones get ``buckets``
+    folders. A change rewrites the folders that it touches, so more of them make small changes cheaper.
     """
 
     spark: SparkSession
     path: str
-    grain: str = "month"
+    grain: str = "day"
+    buckets: int = DEFAULT_BUCKETS
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared scratch folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        """An empty warehouse in the shared scratch folder. It is loaded in bulk, so it has few, large folders."""
+        return cls(spark, scratch_folder(spark, "warehouse"), grain="month", buckets=2)
 
     def __getitem__(self, name: str) -> StoredTable:
         path = f"{self.path}/{name}"
         if name in KEYED_TABLES:
-            return KeyedTable(self.spark, path, KEYED_TABLES[name])
+            return KeyedTable(self.spark, path, KEYED_TABLES[name], self.buckets)
         if name in DATED_TABLES:
-            return DatedTable(self.spark, path, DATED_TABLES[name], self.grain)
+            return DatedTable(self.spark, path, DATED_TABLES[name], self.grain, LOOKED_UP_BY.get(name))
         return StoredTable(self.spark, path)
 
+    def progress_path(self, stream: str) -> str:
+        """Where the named stream keeps its checkpoints."""
+        return f"{self.path}/stream_progress/{stream}"
+
     def unused_paths(self) -> list[str]:
         """The folders that no table's current version uses. The library never removes them itself."""
         return [path for name in Folder(self.spark, self.path).names() for path in self[name].versions.unused_paths()]
@@ -535,6 +573,8 @@ def _publish(spark: SparkSession, output: str, name: str, write: Callable[[str],
     target = Folder(spark, f"{root.path}/{name}")
     if target.exists() and not target.exists(MARKER):
         raise FileExistsError(f"{target.path} is not an earlier export; choose another output folder")
+    if not target.exists():
+        _restore_retired(root, name, target)
 
     with root.draft_subfolder() as draft:
         write(draft.path)
@@ -551,6 +591,13 @@ def _publish(spark: SparkSession, output: str, name: str, write: Callable[[str],
     return target.path
 
 
+def _restore_retired(root: Folder, name: str, target: Folder) -> None:
+    """A run that was killed between its two renames left no export in place, so the newest retired one goes back."""
+    earlier = [copy for copy in root.sibling(RETIRED_SUFFIX).names() if copy.rsplit(".", 2)[0] == name]
+    if earlier:
+        root.sibling(f"{RETIRED_SUFFIX}/{earlier[-1]}").move_to(target)
+
+
 def write_json(rows: DataFrame, output: str, name: str) -> str:
     """Export UTF-8 JSON lines with Unicode unescaped and nulls spelled out; returns their folder."""
     return _publish(rows.sparkSession, output, name, rows.write.option("ignoreNullFields", False).json)

@@ -50,7 +50,7 @@ def data_dir(spark, tmp_path):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "warehouse"), grain="month", buckets=2)
 
 
 @pytest.fixture

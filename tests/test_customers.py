@@ -20,7 +20,7 @@ from storetally.customers import (
     sort_customers,
 )
 from storetally.inputs import table_schema
-from storetally.storage import KeyedTable
+from storetally.storage import KeyedTable, Warehouse
 from tests.records import day, order
 from tests.support import tuples
 
@@ -120,14 +120,15 @@ def stored_customers(warehouse):
     return tuples(warehouse["customer_summary"].read(), "cust_key", "name", "total_amount", "order_count")
 
 
-def test_corrections_change_only_their_customers_and_only_once(spark, rows, warehouse):
+def test_corrections_change_only_their_customers_and_only_once(spark, rows, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), buckets=1_000)
     merge_corrections(rows("shop_orders", *FIRST_LOAD), warehouse)
     merge_corrections(rows("shop_orders", *CORRECTIONS), warehouse)
     assert stored_customers(warehouse) == CORRECTED
 
-    versions = warehouse["customer_summary"].versions
-    merged = versions.current()
-    assert tuples(spark.read.parquet(versions.path(merged.folders[-1])), "cust_key") == [("gone",), ("new",), ("old",)]
+    table = warehouse["customer_summary"]
+    versions, merged, rewritten = table.versions, table.versions.current(), table.changed_since(1)
+    assert len(rewritten) == 3 and tuples(table.read_partitions(rewritten), "cust_key") == [("new",), ("old",)]
 
     merge_corrections(rows("shop_orders", *CORRECTIONS, *FIRST_LOAD), warehouse)
     assert versions.current() == merged

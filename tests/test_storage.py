@@ -22,7 +22,7 @@ from storetally.storage import (
     shared_folder,
 )
 from tests.records import day
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 PAIRS = "k: string, v: bigint"
 DATED = "d: date, v: bigint"
@@ -68,7 +68,7 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
 
 
 def test_upserts_and_deletes_survive_rewriting(spark, rows, tmp_path):
-    table, expected = KeyedTable(spark, tmp_path, ["k"], max_pending=3), {}
+    table, expected = KeyedTable(spark, tmp_path, ["k"], buckets=3), {}
     for batch in [{"a": 1, "b": 1, "x": None}, {"b": 2, "c": 2}, {"a": None, "c": 3}, {"a": 4, "c": None}, {}, {"": 5}]:
         table.upsert(rows(PAIRS, *batch.items()), delete_when=F.isnull("v"))
         expected = {key: value for key, value in (expected | batch).items() if value is not None}
@@ -76,14 +76,26 @@ def test_upserts_and_deletes_survive_rewriting(spark, rows, tmp_path):
         assert len(table.versions.current().folders) <= 3
 
 
-def test_small_upserts_leave_a_large_table_where_it_is(spark, rows, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["k"], max_pending=2)
-    table.replace(spark.range(20_000).select(F.col("id").cast("string").alias("k"), F.col("id").alias("v")))
-    (base,) = table.versions.current().folders
-    for change in [("1", None), ("2", -2), ("2", -3)]:
+def test_a_small_upsert_rewrites_and_reads_only_its_bucket(spark, rows, tmp_path):
+    many = spark.range(20_000).select(F.col("id").cast("string").alias("k"), F.col("id").alias("v"))
+    KeyedTable(spark, tmp_path, ["k"], buckets=8).replace(many)
+    table = KeyedTable(spark, tmp_path, ["k"])
+    for number, change in enumerate([("1", None), ("2", -2), ("2", -3)], 1):
         table.upsert(rows(PAIRS, change), delete_when=F.isnull("v"))
-    assert table.versions.current().folders[:-1] == [base]
+        assert len(table.changed_since(number)) == 1 and len(table.versions.current().folders) == 8
     assert tuples(table.read().where(F.col("v") < 4)) == [("0", 0), ("2", -3), ("3", 3)]
+    found = table.matching(rows(PAIRS, ("2", 0)))
+    assert tuples(found) == [("2", -3)] and len(found.inputFiles()) == 1
+    assert "Join" not in physical_plan(table.read())
+
+
+def test_a_batch_is_appended_once(spark, rows, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    for batch, added in [(0, []), (1, [("a", 1)]), (1, [("a", 1)]), (2, []), (3, [("a", 1)])]:
+        table.append(rows(PAIRS, *added), batch, seen=batch)
+    table.replace(table.read())
+    assert tuples(table.read()) == [("a", 1), ("a", 1)] and table.note("seen") == 3
+    assert table.has_batch(3) and not table.has_batch(4)
 
 
 def test_an_older_row_does_not_replace_a_newer_one(spark, rows, tmp_path):
@@ -110,12 +122,12 @@ def test_replacing_days_touches_only_their_folders(spark, rows, tmp_path, grain)
     assert tuples(table.read()) == [(None, 4), (JAN_1, 5), (JAN_1, 5), (JAN_2, 2), (FEB_1, 3)]
     assert len(february) == 1 and table.read_between(FEB_1, FEB_1).inputFiles() == february
     written = table.versions.path(table.versions.current().folders[-1])
-    assert tuples(spark.read.parquet(written), "d", "v") == [(JAN_1, 5), (JAN_1, 5)]
+    assert tuples(spark.read.parquet(written), "d", "v") == [(JAN_1, 5)] * 2 + [(JAN_2, 2)] * (grain == "month")
 
     for _ in range(2):
         table.revise(rows("d: date", (JAN_2,), (None,)), lambda stored: stored.withColumn("v", -F.col("v")))
     assert tuples(table.read_between(JAN_1, JAN_2)) == [(JAN_1, 5), (JAN_1, 5), (JAN_2, 2)]
-    assert len(table.versions.current().folders) == {"month": 5, "day": 4}[grain]
+    assert len(table.versions.current().folders) == {"month": 3, "day": 4}[grain]
 
     table.replace_days(rows(DATED), rows("d: date", (JAN_2,), (FEB_1,)))
     assert tuples(table.read()) == [(None, 4), (JAN_1, 5), (JAN_1, 5)]
@@ -189,6 +201,15 @@ def test_an_output_folder_holds_one_copy_whatever_fails(spark, rows, tmp_path, m
     assert (output / "notes" / "mine.txt").read_text() == "keep"
 
 
+def test_an_export_that_a_killed_run_moved_away_comes_back(spark, rows, tmp_path):
+    folder = Path(storage.write_json(rows(PAIRS, ("a", 1)), tmp_path / "out", "pairs.json"))
+    (tmp_path / "out.retired").mkdir()
+    folder.rename(tmp_path / "out.retired" / "pairs.json.20250101T000000.000000")
+    with pytest.raises(PySparkException):
+        storage.write_json(spark.range(1).select(F.raise_error("stop").cast("int")), tmp_path / "out", "pairs.json")
+    assert tuples(storage.read_json(spark, str(folder), "k string, v bigint")) == [("a", 1)]
+
+
 def test_documents_become_files(rows, tmp_path):
     documents = rows("file_name: string, document: string", ("a.html", "첫 줄\n둘째 줄"), ("b_2.html", "b"))
     folder = Path(storage.write_documents(documents, tmp_path / "보고서 모음", "pages"))
