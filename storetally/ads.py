@@ -18,7 +18,7 @@ from storetally.columns import (
     ungrouped,
     whole_ratio,
 )
-from storetally.inputs import fetched_by, latest_runs, on_day, split_reruns, table_schema
+from storetally.inputs import claim_days, fetched_by, latest_runs, on_day, split_reruns, table_schema
 from storetally.scaling import number_rows, top_per_group
 from storetally.shared_sql import CAMPAIGNS, RUNS, WEEKS, band, commas, per, two_decimals
 from storetally.storage import Warehouse, checkpoint
@@ -218,8 +218,9 @@ def store_campaigns(campaigns: DataFrame, days: DataFrame, warehouse: Warehouse)
 
 
 def replace_campaign_days(campaign_rows: DataFrame, runs: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the runs' days in ``campaigns``. A run that fetched nothing clears its day."""
-    store_campaigns(campaign_metrics(campaign_rows, runs), runs, warehouse)
+    """Replace the runs' days in ``campaigns``, unless a later run is stored. An empty run clears its day."""
+    days = claim_days(runs, "run_id", warehouse["campaign_runs"])
+    store_campaigns(campaign_metrics(campaign_rows, runs), days, warehouse)
 
 
 # --- Named queries ----------------------------------------------------------------------------------------------------

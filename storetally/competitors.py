@@ -17,7 +17,7 @@ from storetally.columns import (
     render,
     shortest_decimal,
 )
-from storetally.inputs import fetched_by, on_day, split_reruns, table_schema
+from storetally.inputs import claim_days, fetched_by, on_day, split_reruns, table_schema
 from storetally.scaling import latest_per_key
 from storetally.shared_sql import PRODUCTS, REPLIES, RUNS
 from storetally.storage import Warehouse, materialize
@@ -165,9 +165,9 @@ def list_changes(lists: DataFrame) -> DataFrame:
 
 
 def replace_competitor_days(listings: DataFrame, runs: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the runs' days in ``competitor_products``. A run that fetched nothing clears its day."""
+    """Replace the runs' days in ``competitor_products``, unless a later run is stored. An empty run clears its day."""
     products = competitor_products(competitor_lists(listings, runs))
-    warehouse["competitor_products"].replace_days(products, runs)
+    warehouse["competitor_products"].replace_days(products, claim_days(runs, "run_id", warehouse["competitor_runs"]))
 
 
 # --- Named queries ----------------------------------------------------------------------------------------------------

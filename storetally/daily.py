@@ -1,6 +1,7 @@
 """The daily job, which sets the shop's real orders beside what the ad platform reports."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, fields, replace
 from datetime import date
 from functools import partial
@@ -38,14 +39,14 @@ RECENT_DAYS = 7
 MICROSECONDS_PER_HOUR = 3_600_000_000
 
 
-def day_orders(orders: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
-    """The orders that count toward a day's revenue, each with its local ``report_date``.
+def day_orders(orders: DataFrame, tz: str = SHOP_TIME_ZONE, keep: Sequence[str] = ("fetched_at",)) -> DataFrame:
+    """The orders that count toward a day's revenue, each with its local ``report_date`` and the columns to ``keep``.
 
     A positive amount is enough: unlike customer totals, daily figures ignore the payment time.
     """
     placed, amount = F.col("order_time"), F.col("payment.payment_amount")
     return orders.where((amount > 0) & is_known_time(placed)).select(
-        epoch_to_local_date(placed, tz).alias("report_date"), amount.alias("amount"), "fetched_at"
+        epoch_to_local_date(placed, tz).alias("report_date"), amount.alias("amount"), *keep
     )
 
 
@@ -103,10 +104,14 @@ def stats_at_start(runs: DataFrame, dated_orders: DataFrame) -> DataFrame:
     return _stats(account_metrics(runs), seen.groupBy("run_id").agg(*_count_and_sum()), "run_id")
 
 
-def landed_stats(days: DataFrame, accounts: DataFrame, dated_orders: DataFrame) -> DataFrame:
-    """Like :func:`daily_stats` for days without a run: the given ones, and those with orders."""
-    shop = materialize(dated_orders.groupBy("report_date").agg(*_count_and_sum()))
-    days = days.select("report_date").union(shop.select("report_date")).distinct()
+def totals_per_crawl(dated_orders: DataFrame) -> DataFrame:
+    """Orders and revenue per day and ``crawl_id``."""
+    return dated_orders.groupBy("report_date", "crawl_id").agg(*_count_and_sum())
+
+
+def landed_stats(days: DataFrame, accounts: DataFrame, crawl_totals: DataFrame) -> DataFrame:
+    """Like :func:`daily_stats` for days without a run, from their account rows and :func:`totals_per_crawl`."""
+    shop = crawl_totals.groupBy("report_date").agg(*(F.sum(name).alias(name) for name in ("order_count", "revenue")))
     no_run = {"run_id": F.lit(None).cast("bigint"), "started_at": F.lit(None).cast("timestamp")}
     figures = days.join(accounts, "report_date", "left").withColumn("has_ads", F.isnotnull("spend"))
     return _stats(figures.fillna(0).withColumns(no_run), shop, "report_date")
@@ -150,6 +155,30 @@ def gaps_per_day(stats: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_feeds(runs: DataFrame, dated_orders: DataFrame) -> DataFrame:
+    """Each day's latest ad figures beside all its orders, where either may be missing; on tables or on two streams.
+
+    This is a full outer join by day, written as one aggregate over both feeds. A stream-stream join would hold a day
+    back until both watermarks had passed it, so a stalled feed would stop the other, and it would drop later rows.
+    Here the state is one row per day, and each task adds up its own orders before the shuffle.
+    """
+    figures = {"has_ads": "has_ads", "spend": "spend", "ad_roas": "roas", "ad_purchases": "purchases", "ad_cpa": "cpa"}
+    both = account_metrics(runs).unionByName(dated_orders.select("report_date", "amount"), allowMissingColumns=True)
+    days = both.groupBy("report_date").agg(
+        F.max("run_id").alias("run_id"),
+        *(F.max_by(source, "run_id").alias(name) for name, source in figures.items()),
+        F.count("amount").alias("shop_order_count"),
+        or_zero(F.sum("amount")).alias("shop_revenue"),
+    )
+    orders, revenue = F.col("shop_order_count"), F.col("shop_revenue")
+    return days.fillna(dict.fromkeys(figures, 0.0) | {"has_ads": False}).select(
+        "*",
+        whole_ratio(revenue, orders).alias("shop_aov"),
+        shop_roas(revenue, F.col("spend")).alias("shop_roas"),
+        F.when(orders > 0, order_gap()).alias("gap"),
+    )
+
+
 def late_orders(runs: DataFrame, dated_orders: DataFrame) -> DataFrame:
     """For each day, the orders that arrived after its latest run started, and the longest delay in hours."""
     # One row per calendar day, so safe to broadcast.
@@ -444,6 +473,14 @@ SELECT report_date, shop_order_count, ad_purchases, shop_order_count - trunc(ad_
     ['below', 'equal', 'above'][sign(gap) + 2] AS direction
 FROM stats WHERE shop_order_count > 0"""
 
+RECONCILED_FEEDS = f"""
+WITH {RUNS}, {DAY_ORDERS}, calendar AS (
+    SELECT report_date, run_id, coalesce(has_ads, false) AS has_ads, coalesce(spend, 0) AS spend,
+        coalesce(ad_roas, 0) AS ad_roas, coalesce(ad_purchases, 0) AS ad_purchases, coalesce(ad_cpa, 0) AS ad_cpa
+    FROM days FULL JOIN (SELECT DISTINCT report_date FROM day_orders) USING (report_date)
+)
+SELECT *, nullif(shop_order_count, 0) - trunc(ad_purchases)::BIGINT AS gap FROM ({with_shop_figures("calendar")})"""
+
 LATE_ORDER_AUDIT = f"""
 WITH {RUNS}, {DAY_ORDERS}
 SELECT report_date, run_id, count(amount) AS order_count, coalesce(sum(amount), 0)::BIGINT AS revenue,

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from storetally.columns import local_date
 from storetally.scaling import join_lookup, latest_per_key
-from storetally.storage import Folder
+from storetally.storage import Folder, KeyedTable
 
 # --- The declared schemas of the input tables -------------------------------------------------------------------------
 # seq and the *_id columns give the order of arrival, which a DataFrame does not keep.
@@ -124,6 +124,16 @@ def stream_files(spark: SparkSession, folder: str, schema: StructType, files_per
     return reader.parquet(folder)
 
 
+def in_deliveries(orders: DataFrame, deliveries: int) -> list[DataFrame]:
+    """Extracted orders in up to that many runs of whole, consecutive extracts, by filters that reach the scan."""
+    low, high = orders.agg(F.min("extract_id"), F.max("extract_id")).first()
+    if low is None:
+        return [orders]
+    size = (high - low) // deliveries + 1
+    bounds = ((first, min(first + size - 1, high)) for first in range(low, high + 1, size))
+    return [orders.where(F.col("extract_id").between(first, last)) for first, last in bounds]
+
+
 # --- The log of daily runs. A day may be run again, and then its highest run_id counts --------------------------------
 
 
@@ -143,6 +153,13 @@ def split_reruns(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where(F.col("is_first")).drop("is_first"), marked.where(~F.col("is_first")).drop("is_first")
 
 
+def claim_days(fetches: DataFrame, order: str, log: KeyedTable) -> DataFrame:
+    """Log each report day's highest run or crawl, and give the days for which no higher one has been stored before."""
+    latest = fetches.groupBy("report_date").agg(F.max(order).alias(order))
+    log.upsert(latest, newer_by=order)
+    return latest.join(log.read(), ["report_date", order], "left_semi")
+
+
 def fetched_by(rows: DataFrame, runs: DataFrame, salt_by: str) -> DataFrame:
     """The rows that the runs which count have fetched, each with its ``report_date``."""
     counting = runs.groupBy("report_date").agg(F.max("run_id").alias("run_id"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storetally.ads import store_campaigns, with_returns
 from storetally.columns import SHOP_TIME_ZONE, or_zero
 from storetally.customers import customer_summary, headline_figures, public_columns, purchases, sort_customers
-from storetally.daily import day_orders, keep_known_sides, landed_stats
+from storetally.daily import day_orders, keep_known_sides, landed_stats, totals_per_crawl
 from storetally.ingest import (
     ADS,
     ARRIVAL,
@@ -29,7 +29,7 @@ from storetally.ingest import (
     scan_shop_orders,
     with_completeness,
 )
-from storetally.inputs import LINE_FIELDS, oms_schema, table_schema
+from storetally.inputs import LINE_FIELDS, claim_days, oms_schema, table_schema
 from storetally.orders import (
     EXPORT_FROM,
     EXPORT_TO,
@@ -101,7 +101,8 @@ def run_landed_days(
     """Store ``daily_stats`` and ``campaigns`` for one report day, or for all that complete crawls have data on.
 
     Incomplete crawls are listed in ``rejected_daily_crawls`` and change nothing: a day keeps its stored ad figures,
-    campaigns or orders where the responses have none. So each feed may be landed on its own, and again.
+    campaigns or orders where the responses have none. Orders are kept per crawl and added up, and an ad crawl never
+    replaces a higher one. So whole crawls may be landed apart, in any order, and again.
     """
     ad_pages, ad_crawls = audited_pages(responses, ADS)
     shop_pages, shop_crawls = audited_pages(responses, SHOP)
@@ -113,15 +114,21 @@ def run_landed_days(
 
     insights = with_completeness(scan_ad_insights(ad_pages), ad_crawls, "page_no").where(F.col("complete"))
     insights = materialize(of_day(insights.withColumnRenamed("ad_date", "report_date")))
-    orders = page_records(of_complete_crawls(shop_pages, shop_crawls, "page_id"), "fetched_at")
-    orders = of_day(day_orders(orders.select("fetched_at", "record.*"), tz))
-    latest, table = latest_ad_records(insights), warehouse["daily_stats"]
-
-    stats = landed_stats(insights, latest.where(F.col("level") == "account"), orders)
+    latest = latest_ad_records(insights)
+    orders = page_records(of_complete_crawls(shop_pages, shop_crawls, "page_id")).select("crawl_id", "record.*")
+    totals = materialize(totals_per_crawl(of_day(day_orders(orders, tz, keep=["crawl_id"]))))
+
+    accounts, shop_days, table = (warehouse[name] for name in ("landed_accounts", "landed_shop_days", "daily_stats"))
+    accounts.upsert(latest.where(F.col("level") == "account"), newer_by="crawl_id")
+    shop_days.upsert(totals)
+    days = insights.select("report_date").union(totals.select("report_date")).distinct()
+    stats = landed_stats(days, accounts.read(), shop_days.read())
     stats = materialize(keep_known_sides(stats, table.read()) if table.exists() else stats)
     table.upsert(stats)
+
     campaigns = latest.where(F.col("level") == "campaign").withColumn("seq", place_in_crawl())
-    store_campaigns(campaigns, insights.where(F.isnotnull("campaign_name")), warehouse)
+    listed = claim_days(insights.where(F.isnotnull("campaign_name")), "crawl_id", warehouse["campaign_crawls"])
+    store_campaigns(campaigns, listed, warehouse)
 
     result = LandedDays(stats.count(), rejected.read().count())
     log.info("%s", result)

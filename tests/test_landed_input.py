@@ -3,12 +3,12 @@
 import json
 
 from storetally import ingest, landed
-from storetally.daily import report_impossible_times
+from storetally.daily import DailySources, report_impossible_times, run_daily
 from storetally.ingest import audited_pages, ingest_pages, landed_orders, quarantine_table, stage_orders
 from storetally.inputs import LINE_FIELDS, oms_schema
 from storetally.landed import LandedDays, run_landed_days
 from storetally.sales import read_product_sales, refresh_sales
-from tests.records import ad, day, item, oms_order, order, page, shop_body
+from tests.records import ad, day, item, listing, oms_order, order, page, run, shop_body
 from tests.support import tuples
 
 MARCH_1, MARCH_2 = day("2024-03-01"), day("2024-03-02")
@@ -111,6 +111,25 @@ def test_the_daily_job_takes_feeds_apart_and_again(rows, warehouse):
     assert stored() == ([(True, 100, 25, 250, 2.5)], [])
 
 
+def test_crawls_add_up_and_never_set_a_day_back_in_any_order(rows, warehouse):
+    older = [*WHOLE_ADS, page(6, 5, 0, shop_body(order(1, 250)))]
+    newer = [ad_page(7, 3, 1, {None: 900, "c": 800}), page(8, 6, 0, shop_body(order(2, 30)))]
+    for delivery in (older, newer, older):
+        run_landed_days(rows("api_pages", *delivery), warehouse)
+    assert tuples(warehouse["daily_stats"].read(), "spend", "shop_order_count", "shop_revenue") == [(900, 2, 280)]
+    assert tuples(warehouse["campaigns"].read(), "campaign_name") == [("c",)]
+
+
+def test_replaying_an_older_run_changes_no_table(rows, warehouse):
+    campaigns = rows("ad_campaign_rows", ad(10, seq=1, run_id=1, campaign_name="withdrawn"))
+    listings = rows("competitor_listings", listing(1, "rival", "old"), listing(2, "rival", "new"))
+    for run_id in (2, 1):
+        runs = rows("daily_runs", run(run_id, "2024-03-01", ad(run_id)))
+        run_daily(DailySources(runs, ad_campaign_rows=campaigns, competitor_listings=listings), warehouse)
+    assert tuples(warehouse["daily_stats"].read(), "spend") == [(2,)] and warehouse["campaigns"].read().isEmpty()
+    assert tuples(warehouse["competitor_products"].read(), "name") == [("new",)]
+
+
 def test_times_in_milliseconds_are_reported(rows, caplog):
     orders = rows("shop_orders", order(1), order(2, on=None), {**order(3), "order_time": 1_709_262_000_000})
     assert report_impossible_times(orders) == 1 and "beyond the year 9999" in caplog.text
