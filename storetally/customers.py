@@ -201,16 +201,19 @@ def count_paid_orders(orders: DataFrame) -> DataFrame:
 # --- Following edits to orders, so that each order counts once, in its latest version ---------------------------------
 
 
-def order_versions(orders: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
-    """The latest version of each order under an ``order_key``; ``cust_key`` is null unless it is paid.
+def keyed_orders(orders: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+    """Every version of an order under its ``order_key``; ``cust_key`` is null unless it is paid.
 
     A row without an order number is an order of its own.
     """
     order_key = F.coalesce(render("no:{number}", number=non_blank("order_no")), render("seq:{seq}"))
-    facts = order_facts(orders, tz).withColumns(
-        {"order_key": order_key, "cust_key": F.when(F.col("paid"), F.col("cust_key"))}
-    )
-    return latest_per_key(facts.drop("order_no", "paid"), ["order_key"], "seq")
+    keys = {"order_key": order_key, "cust_key": F.when(F.col("paid"), F.col("cust_key"))}
+    return order_facts(orders, tz).withColumns(keys).drop("order_no", "paid")
+
+
+def order_versions(orders: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+    """The latest of each order's :func:`keyed_orders`."""
+    return latest_per_key(keyed_orders(orders, tz), ["order_key"], "seq")
 
 
 def summarize_versions(versions: DataFrame) -> DataFrame:

@@ -41,6 +41,7 @@ def measured(rows: DataFrame) -> DataFrame:
 
 HOT_KEY_SAMPLE = 0.01
 STREAM_SPLITS = 16
+MAX_PUSHED_VALUES = 100
 
 
 def join_lookup(
@@ -73,6 +74,16 @@ def join_lookup(
     return _salted_join(rows, lookup, keys, salt_by, how, F.coalesce("_splits", F.lit(1)))
 
 
+def narrowed(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Stored rows that are about to be joined to the one column of ``wanted``.
+
+    If that has few values they become a filter on the scan, which lets Parquet skip the files and pages without them.
+    """
+    (key,) = wanted.columns
+    values = [value for (value,) in wanted.distinct().take(MAX_PUSHED_VALUES + 1)]
+    return stored.where(F.col(key).isin(values)) if len(values) <= MAX_PUSHED_VALUES else stored
+
+
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], salt_by: str, how: str, splits: Column
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +13,10 @@ from storetally.chat import INTENT_RULES, IntentRules, intent_counts, routed_que
 from storetally.chat_replies import answer_new_messages
 from storetally.columns import SHOP_TIME_ZONE
 from storetally.customers import customer_summary, purchases
-from storetally.daily import day_orders, totals_per_day
+from storetally.daily import day_orders, reconcile_feeds, totals_per_day
+from storetally.day_closing import ALLOWANCE, clocked_orders, closing_events, store_closings
 from storetally.inputs import LINE_FIELDS, oms_schema, table_schema
+from storetally.live_customers import apply_order_changes, order_changes
 from storetally.orders import order_states
 from storetally.products import running_product_totals
 from storetally.sales import refresh_sales
@@ -30,19 +33,24 @@ DISK_STATE = {
 
 
 def for_each_batch(
-    rows: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame], None], interval: str | None
+    rows: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    store: Callable[[DataFrame, int], None],
+    interval: str | None,
+    mode: str = "update",
 ) -> StreamingQuery:
-    """Start storing batches, from where the stream of that name last stopped.
+    """Start storing numbered batches, from where the stream of that name last stopped.
 
     With an ``interval`` such as ``"5 minutes"`` the query keeps running; without, it ends once it has
     caught up. The last batch is repeated after a stop, so ``store`` must be idempotent.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.path}/stream_progress/{name}")
+        rows.writeStream.outputMode(mode)
+        .option("checkpointLocation", warehouse.progress_path(name))
         .trigger(**trigger)
-        .foreachBatch(lambda batch, _: store(batch))
+        .foreachBatch(store)
         .start()
     )
 
@@ -62,7 +70,7 @@ def upsert_changes(
     """
     target = warehouse[table]
     with _state_on_disk(totals.sparkSession) if state_grows else nullcontext():
-        return for_each_batch(totals, warehouse, table, lambda batch: target.upsert(batch, delete_when), interval)
+        return for_each_batch(totals, warehouse, table, lambda batch, _: target.upsert(batch, delete_when), interval)
 
 
 @contextmanager
@@ -78,14 +86,17 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-# --- The streams. Each runs the same operator as its batch twin and ends at the same table ----------------------------
-# None sets a watermark: a late row corrects its own day or customer however late it comes. The state is therefore one
-# small row per day, customer, product, order or message id.
+# --- The streams. Each ends at the same figures as its batch twin -----------------------------------------------------
+# Only the closing of days sets a watermark. Elsewhere a late row corrects its own day or customer however late it
+# comes, so the state is one small row per day, customer, product, order or message id.
 
 # The schema of the files that each table follows. Order items are declared with only the fields in use.
 STREAM_INPUTS = {
     "daily_shop_stats": partial(table_schema, "shop_orders"),
     "customer_summary": partial(table_schema, "shop_orders"),
+    "live_customers": partial(table_schema, "shop_orders"),
+    "closed_days": partial(table_schema, "shop_orders"),
+    "ad_shop_days": partial(table_schema, "shop_orders"),
     "product_totals": partial(table_schema, "stored_sales"),
     "product_sales": partial(oms_schema, LINE_FIELDS),
     "shipping_backlog": partial(oms_schema, ["qty"]),
@@ -110,6 +121,35 @@ def follow_customers(
     return upsert_changes(summary, warehouse, "customer_summary", interval)
 
 
+def follow_corrections(
+    orders: DataFrame, warehouse: Warehouse, interval: str | None = None, tz: str = SHOP_TIME_ZONE
+) -> StreamingQuery:
+    """Keep ``live_customers`` right from a stream of order versions, so that each order counts once, as last edited."""
+    store = partial(apply_order_changes, warehouse=warehouse)
+    with _state_on_disk(orders.sparkSession):
+        return for_each_batch(order_changes(orders, tz), warehouse, "live_customers", store, interval)
+
+
+def follow_day_closing(
+    orders: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    allowance: timedelta = ALLOWANCE,
+    tz: str = SHOP_TIME_ZONE,
+) -> StreamingQuery:
+    """Publish each day to ``closed_days`` once its allowance has passed, and put later rows in ``late_orders``."""
+    events, store = closing_events(clocked_orders(orders, allowance, tz)), partial(store_closings, warehouse=warehouse)
+    return for_each_batch(events, warehouse, "closed_days", store, interval, mode="append")
+
+
+def follow_reconciliation(
+    runs: DataFrame, orders: DataFrame, warehouse: Warehouse, interval: str | None = None, tz: str = SHOP_TIME_ZONE
+) -> StreamingQuery:
+    """Keep ``ad_shop_days`` current from a stream of daily runs and one of orders. Neither waits for the other."""
+    days = reconcile_feeds(runs, day_orders(orders, tz))
+    return upsert_changes(days, warehouse, "ad_shop_days", interval, state_grows=False)
+
+
 def follow_product_totals(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep ``product_totals`` current from a stream of order lines."""
     return upsert_changes(running_product_totals(lines), warehouse, "product_totals", interval)
@@ -122,7 +162,11 @@ def follow_shipping_backlog(orders: DataFrame, warehouse: Warehouse, interval: s
 
 def follow_sales(extracts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep ``product_sales`` current from a stream of order extracts. The table itself is the only state."""
-    return for_each_batch(extracts, warehouse, "product_sales", lambda batch: refresh_sales(batch, warehouse), interval)
+
+    def refresh(batch: DataFrame, _: int) -> None:
+        refresh_sales(batch, warehouse)
+
+    return for_each_batch(extracts, warehouse, "product_sales", refresh, interval)
 
 
 def follow_chat_intents(
@@ -149,7 +193,7 @@ def follow_chat_answers(
     That table is the only state: a message that it holds is not answered again.
     """
 
-    def answer(batch: DataFrame) -> None:
+    def answer(batch: DataFrame, _: int) -> None:
         answer_new_messages(routed_questions(batch, allowed_users, rules), warehouse)
 
     return for_each_batch(messages, warehouse, "chat_answers", answer, interval)
