@@ -34,6 +34,11 @@ def season_of(day: Column | str) -> Column:
     return F.get(F.lit([by_month[month] for month in range(1, 13)]), F.month(day) - 1)
 
 
+def season_months(season: str | None) -> tuple[int, ...] | None:
+    """The months of a season that is named in English or Korean, or ``None`` for any other name."""
+    return SEASON_MONTHS.get({korean: name for name, korean in SEASON_NAMES.items()}.get(season, season))
+
+
 def matches_keyword(product: Column, keyword: str) -> Column:
     """Whether a keyword occurs in the name, ignoring case; ``%`` and ``_`` are wildcards.
 
@@ -85,8 +90,8 @@ def filter_year_season(sales: DataFrame, year: int | None = None, season: str |
     """The lines of a year and of a season, named in English or Korean. An unknown season sets no limit."""
     if year:
         sales = sales.where(within(F.col("order_date"), date(year, 1, 1), date(year, 12, 31)))
-    english = {korean: name for name, korean in SEASON_NAMES.items()}.get(season, season)
-    return sales.where(F.month("order_date").isin(*SEASON_MONTHS[english])) if english in SEASON_MONTHS else sales
+    months = season_months(season)
+    return sales.where(F.month("order_date").isin(*months)) if months else sales
 
 
 def top_products(sales: DataFrame, limit: int = 20, year: int | None = None, season: str | None = None) -> DataFrame:
