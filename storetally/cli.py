@@ -13,6 +13,7 @@ from inspect import Parameter, getmembers, isfunction, signature
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storetally import (
     SPARK_SETTINGS,
@@ -23,14 +24,21 @@ from storetally import (
     chat_replies,
     competitors,
     customer_analytics,
+    customer_index,
     customers,
     daily,
+    day_closing,
     ingest,
+    keyword_rules,
     landed,
+    live_customers,
     orders,
     products,
     reports,
     sales,
+    sales_summaries,
+    salvage,
+    status_history,
     streaming,
 )
 from storetally.briefing import LanguageModel, NoRun
@@ -44,7 +52,7 @@ from storetally.landed import update_log
 from storetally.orders import STATUS_TABS
 from storetally.products import SEASON_NAMES
 from storetally.sales import NoExports, read_csv_exports, read_workbook_files
-from storetally.storage import DEFAULT_LEASE, AlreadyRunning, Warehouse, write_json
+from storetally.storage import DEFAULT_BUCKETS, DEFAULT_LEASE, AlreadyRunning, Warehouse, write_json
 from storetally.streaming import STREAM_INPUTS
 
 JOB_MODULES = (
@@ -63,6 +71,11 @@ JOB_MODULES = (
     briefing,
     chat,
     chat_replies,
+    status_history,
+    sales_summaries,
+    salvage,
+    customer_index,
+    keyword_rules,
 )
 
 
@@ -113,7 +126,8 @@ OPTIONS = {
     "--landing": {"help": "folder in which the input files arrive"},
     "--warehouse": {"help": "folder with the stored tables"},
     "--output": {"help": "folder for the export"},
-    "--grain": {"choices": ("month", "day"), "default": "month", "help": "what one folder of a new dated table holds"},
+    "--grain": {"choices": ("month", "day"), "default": "day", "help": "what one folder of a new dated table holds"},
+    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "how many folders a new keyed table gets"},
     "--feed": {"choices": list(INGESTS), "help": "the API that sent the responses"},
     # Dates and times.
     "--tz": {"default": SHOP_TIME_ZONE, "help": "the shop's time zone, as an offset or region (default: %(default)s)"},
@@ -128,7 +142,12 @@ OPTIONS = {
     "--search": {"default": "", "help": "a piece of a name, email or phone"},
     "--sort-by": {"choices": SORTABLE, "help": "the column to sort by (default: the view's figure)"},
     "--ascending": {"action": "store_true", "help": "lowest first"},
+    "--live": {"action": "store_true", "help": "use the table that follow --table live_customers keeps"},
+    "--searches": {"help": "Parquet table with a search_text column"},
+    "--texts": {"nargs": "+", "help": "pieces of names, emails or phones"},
+    "--totals": {"action": "store_true", "help": "one row per search instead of one per match"},
     # Product sales.
+    "--products": {"nargs": "+", "default": [], "help": "exact product names"},
     "--csv": {"nargs": "+", "help": "CSV files or folders, in load order"},
     "--xlsx": {"nargs": "+", "help": ".xlsx files or folders, in load order"},
     "--single-line": {"action": "store_true", "help": "no CSV cell holds a line break, so large files can be split"},
@@ -139,7 +158,9 @@ OPTIONS = {
     # The order desk.
     "--tab": {"choices": STATUS_TABS, "help": "one status tab (default: all orders)"},
     "--max-pages": {"type": int, "help": "with --landing, only each crawl's first pages, which hold the newest orders"},
+    "--extract": {"type": int, "help": "the extract as of which to see the orders"},
     # Chat and commentary.
+    "--rule-table": {"help": "Parquet table of keyword, priority and label"},
     "--rules": {"type": json_file, "default": INTENT_RULES, "help": "JSON file of intent: [keywords], by priority"},
     "--model": {"type": language_model, "help": "module:function that turns a prompt into a reply"},
     "--questions": {"nargs": "+", "help": "the questions, each as one argument"},
@@ -148,6 +169,8 @@ OPTIONS = {
     "--table": {"choices": list(STREAM_INPUTS), "help": "the table to keep current"},
     "--interval": {"help": "keep running with a batch this often, e.g. '5 minutes' (default: catch up and stop)"},
     "--files-per-batch": {"type": int, "default": 1_000, "help": "most files in one batch (default: %(default)s)"},
+    "--runs-landing": {"help": "for ad_shop_days, the folder in which the daily runs arrive"},
+    "--allowance-hours": {"type": hours, "default": day_closing.ALLOWANCE, "help": "how long an ended day stays open"},
     # Named queries and stored tables.
     "--name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--set": {"type": setting, "nargs": "+", "default": [], "help": "the query's parameters, e.g. as_of=2025-08-01"},
@@ -203,8 +226,9 @@ def command(*required: str, one_of: Sequence[str] = (), optional: Sequence[str]
 
 
 def warehouse_of(spark: SparkSession, args: Namespace) -> Warehouse:
-    """The warehouse named by ``--warehouse``, with ``--grain`` where the command takes it."""
-    return Warehouse(spark, args.warehouse, getattr(args, "grain", OPTIONS["--grain"]["default"]))
+    """The warehouse named by ``--warehouse``, with ``--grain`` and ``--buckets`` where the command takes them."""
+    layout = {name: getattr(args, name) for name in ("grain", "buckets") if name in args}
+    return Warehouse(spark, args.warehouse, **layout)
 
 
 def responses_of(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -234,28 +258,30 @@ def export_or_show(rows: DataFrame, args: Namespace) -> dict:
 
 # --- Customers --------------------------------------------------------------------------------------------------------
 
-SEARCH_OPTIONS = ("--view", "--tier", "--search")
+SEARCH_OPTIONS = ("--view", "--tier", "--search", "--live")
 
 
 def _stored_customers(spark: SparkSession, args: Namespace) -> DataFrame:
+    if getattr(args, "live", False):
+        return live_customers.read_live_customers(warehouse_of(spark, args))
     return warehouse_of(spark, args)["customer_summary"].read()
 
 
-@command("--input", "--warehouse", optional=["--tz"])
+@command("--input", "--warehouse", optional=["--tz", "--buckets"])
 def rebuild_customers(spark: SparkSession, args: Namespace) -> dict:
     """Rebuild the customer table from all storefront orders."""
     orders = spark.read.schema(table_schema("shop_orders")).parquet(f"{args.input}/shop_orders.parquet")
     return {"customers": customers.rebuild_customers(orders, warehouse_of(spark, args), args.tz)}
 
 
-@command("--warehouse", one_of=["--input", "--landing"], optional=["--tz", "--lease-hours"])
+@command("--warehouse", one_of=["--input", "--landing"], optional=["--tz", "--lease-hours", "--buckets"])
 def update_customers(spark: SparkSession, args: Namespace) -> dict:
     """Rebuild the customer table from the storefront crawls that are complete."""
     responses, warehouse = responses_of(spark, args), warehouse_of(spark, args)
     return asdict(landed.update_customers(responses, warehouse, args.tz, args.lease_hours))
 
 
-@command("--input", "--warehouse", optional=["--tz"])
+@command("--input", "--warehouse", optional=["--tz", "--buckets"])
 def merge_corrections(spark: SparkSession, args: Namespace) -> dict:
     """Merge new and edited storefront orders into the customer table."""
     shop_orders = spark.read.schema(table_schema("shop_orders")).parquet(f"{args.input}/shop_orders.parquet")
@@ -271,7 +297,25 @@ def list_customers(spark: SparkSession, args: Namespace) -> dict:
     return export_or_show(public_columns(listed), args)
 
 
-@command("--warehouse", "--output")
+@command("--warehouse", optional=["--live"])
+def index_customers(spark: SparkSession, args: Namespace) -> dict:
+    """Build the search index of the stored customers."""
+    index = customer_index.CustomerIndex.build(_stored_customers(spark, args), warehouse_of(spark, args))
+    return {"customers": index.customers.count(), "grams": index.grams.count()}
+
+
+@command("--warehouse", one_of=["--searches", "--texts"], optional=["--totals", "--output"])
+def look_up_customers(spark: SparkSession, args: Namespace) -> dict:
+    """Show or export the customers that each of many searches finds in the index."""
+    index = customer_index.CustomerIndex.stored(warehouse_of(spark, args))
+    if args.searches:
+        searches = spark.read.parquet(args.searches)
+    else:
+        searches = spark.tvf.explode(F.lit(args.texts)).toDF("search_text")
+    return export_or_show(index.totals(searches) if args.totals else public_columns(index.matches(searches)), args)
+
+
+@command("--warehouse", "--output", optional=["--live"])
 def write_dashboard(spark: SparkSession, args: Namespace) -> dict:
     """Write the stored customers' headline figures and tier lists as HTML."""
     documents = customers.write_dashboard(_stored_customers(spark, args), args.output)
@@ -340,6 +384,26 @@ def sales_trend(spark: SparkSession, args: Namespace) -> dict:
     return export_or_show(trend.orderBy("keyword", "yearmonth"), args)
 
 
+@command("--warehouse")
+def summarize_sales(spark: SparkSession, args: Namespace) -> dict:
+    """Renew the summaries of the days that have changed in the sales table."""
+    return {"renewed": sales_summaries.renew_summaries(warehouse_of(spark, args))}
+
+
+@command("--warehouse", optional=["--from", "--to", "--year", "--season", "--products"])
+def sales_totals(spark: SparkSession, args: Namespace) -> dict:
+    """Give a period's units, revenue and exact distinct orders from the summaries, for some products or all."""
+    period = args.first, args.last, args.year, args.season
+    return sales_summaries.sales_totals(warehouse_of(spark, args), *period, args.products).first().asDict()
+
+
+@command("--warehouse", "--products", optional=["--year", "--season", "--output"])
+def product_seasons(spark: SparkSession, args: Namespace) -> dict:
+    """Show or export some products' sales by year, season and option, reading only their part of the sales table."""
+    totals = sales_summaries.product_seasons(warehouse_of(spark, args), args.products, args.year, args.season)
+    return export_or_show(totals, args)
+
+
 @command("--warehouse", "--output")
 def write_sales_report(spark: SparkSession, args: Namespace) -> dict:
     """Export the best sellers of all time and of each year, and the units per month, as CSV."""
@@ -383,6 +447,22 @@ def refresh_backlog(spark: SparkSession, args: Namespace) -> dict:
     return {"families": orders.refresh_backlog(extracted, warehouse_of(spark, args)).count()}
 
 
+@command("--input", "--warehouse", optional=["--buckets"])
+def merge_statuses(spark: SparkSession, args: Namespace) -> dict:
+    """Merge extracts into the history of order statuses."""
+    warehouse = warehouse_of(spark, args)
+    oms_orders = spark.read.schema(table_schema("oms_orders")).parquet(f"{args.input}/oms_orders.parquet")
+    status_history.merge_statuses(oms_orders, warehouse)
+    return {"spells": warehouse["order_status_history"].read().count()}
+
+
+@command("--warehouse", "--extract", optional=["--output"])
+def list_statuses(spark: SparkSession, args: Namespace) -> dict:
+    """Show or export every order's status as of one extract."""
+    history = warehouse_of(spark, args)["order_status_history"].read()
+    return export_or_show(status_history.statuses_as_of(history, args.extract), args)
+
+
 @command(one_of=SOURCES, optional=["--max-pages", "--output"])
 def list_memos(spark: SparkSession, args: Namespace) -> dict:
     """Show or export the orders that have an active staff memo."""
@@ -442,6 +522,19 @@ def write_commentary(spark: SparkSession, args: Namespace) -> dict:
     return asdict(briefing.write_commentary(prompts, args.model, warehouse_of(spark, args)))
 
 
+@command("--input", "--warehouse")
+def salvage_commentary(spark: SparkSession, args: Namespace) -> dict:
+    """Store the analyses with what can be saved of the model's cut-off replies."""
+    replies = spark.read.schema(table_schema("model_replies")).parquet(f"{args.input}/model_replies.parquet")
+    return salvage.store_salvaged_analyses(replies, warehouse_of(spark, args))
+
+
+@command("--warehouse", optional=["--output"])
+def list_days(spark: SparkSession, args: Namespace) -> dict:
+    """Show or export the closed and open days that follow --table closed_days keeps, with their late orders."""
+    return export_or_show(day_closing.day_figures(warehouse_of(spark, args)).orderBy(F.desc("order_date")), args)
+
+
 @command("--output", one_of=["--input", "--warehouse"], optional=["--day", "--tz"])
 def write_reports(spark: SparkSession, args: Namespace) -> dict:
     """Write the HTML report of one day or all."""
@@ -468,6 +561,14 @@ def route_chat(spark: SparkSession, args: Namespace) -> dict:
     return {"messages": chat.route_chat(questions, warehouse_of(spark, args)).count()}
 
 
+@command("--input", "--rule-table", optional=["--output"])
+def label_chat(spark: SparkSession, args: Namespace) -> dict:
+    """Show or export every logged question with the keywords and label that a table of rules gives it."""
+    messages = spark.read.schema(table_schema("chat_messages")).parquet(f"{args.input}/chat_messages.parquet")
+    questions = chat.extract_messages(chat.distinct_messages(messages))
+    return export_or_show(keyword_rules.label_by_keywords(questions, spark.read.parquet(args.rule_table)), args)
+
+
 @command("--input", "--warehouse", optional=["--as-asked", "--rules", "--model", "--tz"])
 def answer_chat(spark: SparkSession, args: Namespace) -> dict:
     """Store the reply to every logged question of an allowed user, from the stored tables."""
@@ -503,15 +604,17 @@ def stage_orders(spark: SparkSession, args: Namespace) -> dict:
     return ingest.stage_orders(responses_of(spark, args), args.output)
 
 
-@command(
-    "--table",
-    "--landing",
-    "--warehouse",
-    optional=["--input", "--interval", "--files-per-batch", "--rules", "--tz", "--grain"],
-)
+STREAM_OPTIONS = ("--input", "--runs-landing", "--interval", "--files-per-batch", "--allowance-hours", "--rules")
+
+
+@command("--table", "--landing", "--warehouse", optional=[*STREAM_OPTIONS, "--tz", "--grain", "--buckets"])
 def follow(spark: SparkSession, args: Namespace) -> dict:
     """Keep a table current from arriving Parquet files. Chat tables also need --input for the allow-list."""
-    allowed = None
+    allowed = runs = None
+    if args.table == "ad_shop_days":
+        if not args.runs_landing:
+            raise UsageError("following ad_shop_days needs --runs-landing besides the orders in --landing")
+        runs = stream_files(spark, args.runs_landing, table_schema("daily_runs"), args.files_per_batch)
     if args.table.startswith("chat_"):
         if not args.input:
             raise UsageError(f"following {args.table} needs --input for the allow-list")
@@ -521,6 +624,9 @@ def follow(spark: SparkSession, args: Namespace) -> dict:
     starts = {
         "daily_shop_stats": lambda: streaming.follow_daily_shop_stats(rows, *target, args.tz),
         "customer_summary": lambda: streaming.follow_customers(rows, *target, args.tz),
+        "live_customers": lambda: streaming.follow_corrections(rows, *target, args.tz),
+        "closed_days": lambda: streaming.follow_day_closing(rows, *target, args.allowance_hours, args.tz),
+        "ad_shop_days": lambda: streaming.follow_reconciliation(runs, rows, *target, args.tz),
         "product_totals": lambda: streaming.follow_product_totals(rows, *target),
         "product_sales": lambda: streaming.follow_sales(rows, *target),
         "shipping_backlog": lambda: streaming.follow_shipping_backlog(rows, *target),
