@@ -6,7 +6,8 @@ wrapper with the next page generalises it just enough to cover both. Texts that
 one side lacks becomes optional, and elements that differ in number or order become a repeated group. Two wrappers
 align in the same way, so each task can start on its own pages.
 
-The article is in the slots of the element where the varying, unlinked text gathers.
+The article is in the slots of the element where the varying, unlinked text gathers. Trees are walked without
+recursion, so a page may be nested to any depth.
 """
 
 import json
@@ -16,8 +17,9 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache, reduce
+from hashlib import sha256
 from html import unescape
-from itertools import batched, groupby
+from itertools import batched, count, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -71,8 +73,10 @@ CLUTTER_WORDS = set(
     navigation newsletter notice pager pagination popup promo recommended related replies reply respond share side
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# Deeper elements are attached at this depth, as browsers do, which keeps their text.
-MAX_DEPTH = 64
+# Words that make a header the article's own, as in "entry-header".
+ARTICLE_WORDS = set("article entry post story".split())
+# How strongly markup speaks against an element: by a word inside a longer name, or by a name or tag of its own.
+HINTED, NAMED = 1, 2
 # Stands for the start tag of inline clutter that has no usable end tag, and so lasts until the next block.
 OPEN_CLUTTER = "#clutter"
 
@@ -94,7 +98,7 @@ class Element:
 
     tag: str
     label: str
-    clutter: bool = False
+    clutter: int = 0
     children: list["Element | Text"] = field(default_factory=list)
 
 
@@ -123,8 +127,8 @@ def parse_page(html: str) -> tuple[Element, list[Text]]:
         elif not closing and tag in BLOCKS:
             while stack[-1].tag == "p" or stack[-1].tag in ENDED_BY.get(tag, ()):
                 opened[stack.pop().tag] -= 1
-            element = _describe(tag, attributes)
-            stack[min(len(stack), MAX_DEPTH) - 1].children.append(element)
+            element = _describe(tag, attributes, in_article=opened["article"] > 0)
+            stack[-1].children.append(element)
             stack.append(element)
             opened[tag] += 1
     return stack[0], texts
@@ -153,7 +157,7 @@ def _without_inline_clutter(tokens: Iterator[Token]) -> list[Token]:
                 if last_landmark < start < len(kept) and kept[start][2] == OPEN_CLUTTER:
                     text = kept[start][0]
                     del kept[start:]
-            elif not in_code and _describe(tag, attributes).clutter:
+            elif not in_code and _describe(tag, attributes).clutter == NAMED:
                 starts[tag].append(len(kept))
                 tag = OPEN_CLUTTER
             elif starts[tag]:
@@ -162,22 +166,29 @@ def _without_inline_clutter(tokens: Iterator[Token]) -> list[Token]:
     return kept
 
 
-def _describe(tag: str, attributes: str) -> Element:
-    clutter = tag in CLUTTER_TAGS or tag == "form"
+def _describe(tag: str, attributes: str, in_article: bool = False) -> Element:
+    by_tag = NAMED * (tag in CLUTTER_TAGS or tag == "form")
     if not attributes:
-        return Element(tag, tag, clutter)
-    words = {}
-    for name, *values in NAMING_ATTRIBUTE.findall(attributes):
+        return Element(tag, tag, by_tag * (tag != "header" or not in_article))
+    names = {}
+    for attribute, *values in NAMING_ATTRIBUTE.findall(attributes):
         # A name like "has-sidebar" or "tag-social" describes the page rather than the element.
-        own = re.sub(r"\b(?:has|with|no|tag|category)[-_]\S+", "", "".join(values))
-        words[name.lower()] = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", own)]
+        own = re.sub(r"\b(?:has|with|no|tag|category)[-_]\S+", "", "".join(values)).split()
+        names[attribute.lower()] = [[word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)] for name in own]
     if tag in HEADINGS:
         # A heading's id is made from its own words, as in "related-work".
-        words.pop("id", None)
-    named = any(not CLUTTER_WORDS.isdisjoint(found) for found in words.values())
-    hidden = HIDDEN_BY_VALUE.search(attributes) or HIDDEN_FLAG.search(QUOTED.sub("", attributes))
-    label = ".".join([tag, *(words.get("class") or words.get("id", ()))])
-    return Element(tag, label, clutter or named or bool(hidden))
+        names.pop("id", None)
+
+    clutter = 0
+    for words in (words for listed in names.values() for words in listed):
+        in_article = in_article or not ARTICLE_WORDS.isdisjoint(words)
+        for place, word in enumerate(words):
+            if word in CLUTTER_WORDS and not (word == "header" and in_article):
+                clutter = max(clutter, HINTED if 0 < place < len(words) - 1 else NAMED)
+    if HIDDEN_BY_VALUE.search(attributes) or HIDDEN_FLAG.search(QUOTED.sub("", attributes)):
+        clutter = NAMED
+    label = ".".join([tag, *(word for words in names.get("class") or names.get("id", ()) for word in words)])
+    return Element(tag, label, max(clutter, by_tag * (tag != "header" or not in_article)))
 
 
 # --- Aligning pages into wrappers -------------------------------------------------------------------------------------
@@ -185,8 +196,10 @@ def _describe(tag: str, attributes: str) -> Element:
 TEXT = "#text"
 # A text belongs to the template once it has stood in its slot on all pages, among them this many different ones.
 WITNESSES = 4
-# Up to this many unnamed sibling boxes are told apart by position; more of them are a repetition.
-MAX_NUMBERED = 6
+# Boxes that are told apart by position where they have no name.
+NUMBERED = ("div", "td")
+# A path of this many steps goes on from its digest, so that paths stay short at any depth.
+PATH_STEPS = 32
 
 
 class Slot(NamedTuple):
@@ -213,7 +226,7 @@ class Node(NamedTuple):
 
     kind: str
     tag: str
-    clutter: bool
+    clutter: int
     pages: int
     body: tuple["Group", ...]
     slot: Slot | None
@@ -221,10 +234,12 @@ class Node(NamedTuple):
     def children(self) -> Iterator["Node"]:
         return (node for group in self.body for node in group.nodes)
 
-    def descendants(self) -> Iterator["Node"]:
-        yield self
-        for child in self.children():
-            yield from child.descendants()
+    def descendants(self) -> list["Node"]:
+        """The node and all below it, level by level."""
+        found = [self]
+        for node in found:
+            found.extend(node.children())
+        return found
 
     def __str__(self) -> str:
         return TEXT if self.slot else f"<{self.tag}>{''.join(map(str, self.body))}</{self.tag}>"
@@ -252,75 +267,103 @@ def page_wrapper(html: str) -> Node:
     """The wrapper of a single page, in which siblings of one kind are already a repeated group."""
     root, texts = parse_page(html)
     longest = max(texts, key=lambda text: len(text.value), default=Text(0, "", 0))
-    return _fold("html", [root], frozenset(text_mark(longest)[:1]))
+    return _fold(root, frozenset(text_mark(longest)[:1]))
 
 
 def align(one: Node, other: Node) -> Node:
     """A wrapper that matches all pages that either of two matches."""
-    if one.slot:
-        left, right = one.slot, other.slot
-        witnesses = frozenset(sorted(left.witnesses | right.witnesses)[:WITNESSES])
-        slot = Slot(left.chars + right.chars, left.link_chars + right.link_chars, left.fixed & right.fixed, witnesses)
-        return Node(*one[:3], one.pages + other.pages, (), slot)
-    return Node(*one[:3], one.pages + other.pages, tuple(_align_bodies(one.body, other.body)), None)
+    top = {}
+    pairs = [(one, other, top, {})]
+    for left, right, _, aligned in pairs:
+        if left.body:
+            theirs = {node.kind: node for node in right.children()}
+            pairs += [(node, theirs[node.kind], aligned, {}) for node in left.children() if node.kind in theirs]
+    for left, right, siblings, aligned in reversed(pairs):
+        body = () if left.slot else tuple(_align_bodies(left.body, right.body, aligned))
+        slot = left.slot and _align_slots(left.slot, right.slot)
+        siblings[left.kind] = Node(*left[:3], left.pages + right.pages, body, slot)
+    return top[one.kind]
+
+
+def _align_slots(left: Slot, right: Slot) -> Slot:
+    witnesses = frozenset(sorted(left.witnesses | right.witnesses)[:WITNESSES])
+    return Slot(left.chars + right.chars, left.link_chars + right.link_chars, left.fixed & right.fixed, witnesses)
 
 
-def separate_nodes(node: Node, path: str = "html") -> Iterator[tuple[str, Node]]:
+def separate_nodes(wrapper: Node) -> Iterator[tuple[str, Node]]:
     """Every node with the order of its children but not their content, by its path: the kinds from the root on."""
-    emptied = (tuple(child._replace(body=(), slot=None) for child in group.nodes) for group in node.body)
-    yield path, node._replace(body=tuple(group._replace(nodes=nodes) for group, nodes in zip(node.body, emptied)))
-    for child in node.children():
-        yield from separate_nodes(child, f"{path} {child.kind}")
+    waiting = [("html", wrapper)]
+    while waiting:
+        path, node = waiting.pop()
+        emptied = (tuple(child._replace(body=(), slot=None) for child in group.nodes) for group in node.body)
+        yield path, node._replace(body=tuple(group._replace(nodes=nodes) for group, nodes in zip(node.body, emptied)))
+        waiting += [(f"{_stem(path)} {child.kind}", child) for child in node.children()]
+
+
+def _stem(path: str) -> str:
+    """What the paths of a node's children start with. They always sort after the node's own."""
+    if path.count(" ") < PATH_STEPS:
+        return path
+    shortened = int(path[1:9]) if path.startswith("~") else 0
+    return f"~{shortened + 1:08d}{sha256(path.encode()).hexdigest()}"
 
 
 def encode(wrapper: Node) -> bytes:
-    """The wrapper as compressed JSON, without any page's text."""
+    """The wrapper as compressed JSON, level by level, without any page's text."""
 
     def plain(node: Node) -> list:
-        body = [[list(map(plain, group.nodes)), *group[1:]] for group in node.body]
+        body = [[len(group.nodes), *group[1:]] for group in node.body]
         return [*node[:4], body, node.slot and [*node.slot[:2], sorted(node.slot.fixed), sorted(node.slot.witnesses)]]
 
-    return zlib.compress(json.dumps(plain(wrapper)).encode())
+    return zlib.compress(json.dumps(list(map(plain, wrapper.descendants()))).encode())
 
 
 def decode(encoded: bytes) -> Node:
     """The wrapper that :func:`encode` stored."""
-
-    def restore(plain: list) -> Node:
-        *head, body, slot = plain
-        groups = tuple(Group(tuple(map(restore, nodes)), *flags) for nodes, *flags in body)
-        return Node(*head, groups, slot and Slot(*slot[:2], frozenset(map(tuple, slot[2])), frozenset(slot[3])))
-
-    return restore(json.loads(zlib.decompress(encoded)))
-
-
-def _fold(kind: str, items: list[Element] | list[Text], witness: frozenset[int]) -> Node:
+    nodes = json.loads(zlib.decompress(encoded))
+    unclaimed = len(nodes)
+    for at in reversed(range(len(nodes))):
+        *head, body, slot = nodes[at]
+        groups = []
+        for size, *flags in reversed(body):
+            unclaimed -= size
+            groups.append(Group(tuple(nodes[unclaimed : unclaimed + size]), *flags))
+        slot = slot and Slot(*slot[:2], frozenset(map(tuple, slot[2])), frozenset(slot[3]))
+        nodes[at] = Node(*head, tuple(reversed(groups)), slot)
+    return nodes[0]
+
+
+def _fold(root: Element, witness: frozenset[int]) -> Node:
     """One node for all of a page's items of one kind at one place."""
-    if kind == TEXT:
-        chars, link_chars = sum(len(text.value) for text in items), sum(text.link_chars for text in items)
-        return Node(TEXT, TEXT, False, 1, (), Slot(chars, link_chars, frozenset(map(text_mark, items)), witness, items))
-
-    members, sequences = {}, {}
-    for element in items:
-        kinds = _kinds(element)
-        sequences[kinds] = None
-        for child_kind, child in zip(kinds, element.children):
-            members.setdefault(child_kind, []).append(child)
-    nodes = {child_kind: _fold(child_kind, children, witness) for child_kind, children in members.items()}
-
-    body, *others = (tuple(_squares(kinds, nodes)) for kinds in sequences)
-    for other in others:
-        body = tuple(_align_bodies(body, other))
-    return Node(kind, items[0].tag, items[0].clutter, 1, body, None)
+    top, unbuilt = {}, []
+    places = [("html", [root], top)]
+    for kind, items, siblings in places:
+        if kind == TEXT:
+            chars, link_chars = sum(len(text.value) for text in items), sum(text.link_chars for text in items)
+            slot = Slot(chars, link_chars, frozenset(map(text_mark, items)), witness, items)
+            siblings[TEXT] = Node(TEXT, TEXT, 0, 1, (), slot)
+            continue
+        members, sequences, nodes = {}, {}, {}
+        for element in items:
+            kinds = _kinds(element)
+            sequences[kinds] = None
+            for child_kind, child in zip(kinds, element.children):
+                members.setdefault(child_kind, []).append(child)
+        places += [(child_kind, children, nodes) for child_kind, children in members.items()]
+        unbuilt.append((kind, items[0], sequences, nodes, siblings))
+
+    for kind, element, sequences, nodes, siblings in reversed(unbuilt):
+        body, *others = (tuple(_squares(kinds, nodes)) for kinds in sequences)
+        for other in others:
+            body = tuple(_align_bodies(body, other, nodes))
+        siblings[kind] = Node(kind, element.tag, element.clutter, 1, body, None)
+    return top["html"]
 
 
 def _kinds(parent: Element) -> tuple[str, ...]:
-    kinds = [TEXT if isinstance(child, Text) else child.label + "!" * child.clutter for child in parent.children]
-    for unnamed in ("div", "td"):
-        if 0 < kinds.count(unnamed) <= MAX_NUMBERED:
-            numbers = iter(range(MAX_NUMBERED))
-            kinds = [f"{kind}:{next(numbers)}" if kind == unnamed else kind for kind in kinds]
-    return tuple(kinds)
+    kinds = (TEXT if isinstance(child, Text) else child.label + "!" * child.clutter for child in parent.children)
+    numbers = count()
+    return tuple([f"{kind}:{next(numbers)}" if kind in NUMBERED else kind for kind in kinds])
 
 
 def _squares(kinds: Sequence[str], nodes: dict[str, Node]) -> Iterator[Group]:
@@ -333,7 +376,8 @@ def _squares(kinds: Sequence[str], nodes: dict[str, Node]) -> Iterator[Group]:
             start = at + 1
 
 
-def _align_bodies(left: Sequence[Group], right: Sequence[Group]) -> Iterator[Group]:
+def _align_bodies(left: Sequence[Group], right: Sequence[Group], aligned: Mapping[str, Node]) -> Iterator[Group]:
+    """``aligned`` has the node for each kind that both sides hold."""
     in_left = {node.kind: at for at, group in enumerate(left) for node in group.nodes}
     in_right = {node.kind: at for at, group in enumerate(right) for node in group.nodes}
 
@@ -353,16 +397,12 @@ def _align_bodies(left: Sequence[Group], right: Sequence[Group]) -> Iterator[Gro
             end_i, end_j = i + 1, j
             while (further := reach(left[i:end_i], in_right)) > end_j:
                 end_i, end_j = reach(right[j:further], in_left), further
-            yield _fuse(left[i:end_i], right[j:end_j])
+            yield _fuse(left[i:end_i], right[j:end_j], aligned)
             i, j = end_i, end_j
 
 
-def _fuse(left: Sequence[Group], right: Sequence[Group]) -> Group:
-    nodes = {node.kind: node for group in left for node in group.nodes}
-    for node in (node for group in right for node in group.nodes):
-        # Within one page both sides hold the very same node, which must not be counted twice.
-        if nodes.setdefault(node.kind, node) is not node:
-            nodes[node.kind] = align(nodes[node.kind], node)
+def _fuse(left: Sequence[Group], right: Sequence[Group], aligned: Mapping[str, Node]) -> Group:
+    nodes = {node.kind: aligned.get(node.kind, node) for group in (*left, *right) for node in group.nodes}
     optional = any(all(group.optional or len(group.nodes) > 1 for group in side) for side in (left, right))
     return Group(tuple(nodes.values()), optional, len(nodes) > 1 or left[0].repeated or right[0].repeated)
 
@@ -377,8 +417,9 @@ EMPHASIS, SUBHEADING_EMPHASIS = 8, 3
 # An element is the way to the article if it outweighs all its siblings together this many times.
 DOMINANCE = 2
 LINK_LIST_SHARE = 0.7
-# Up to this much text beside a headline is a byline or a motto rather than an article.
-BYLINE_CHARS = 120
+
+# A text is article for sure, or only if article text follows it at once, or only if there is some on both sides.
+SURE, IF_LEADING, IF_ENCLOSED = range(3)
 
 
 class Area(NamedTuple):
@@ -395,6 +436,7 @@ class Area(NamedTuple):
     has_template: bool
     children: dict[str, "Area"]
     repeated: bool = False
+    clutter: bool = False
 
     @property
     def is_marked(self) -> bool:
@@ -407,34 +449,66 @@ class Area(NamedTuple):
         return self.weight * heading * (1 if self.tags.isdisjoint(LANDMARKS) else EMPHASIS)
 
 
-def weigh(node: Node, weighed: Mapping[str, Area] | None = None) -> Area:
-    """The areas of a wrapper's nodes. ``weighed`` gives those of the node's children by kind, if they are known."""
+def weigh(wrapper: Node) -> Area:
+    """The area of a wrapper's root, with those of all other nodes below it."""
+    areas = {}
+    for node in reversed(wrapper.descendants()):
+        areas[id(node)] = weigh_node(node, {child.kind: areas[id(child)] for child in node.children()})
+    return areas[id(wrapper)]
+
+
+def weigh_node(node: Node, weighed: Mapping[str, Area]) -> Area:
+    """A node's area, from those of its children by kind."""
     if node.slot:
         chars, link_chars = node.slot.chars / node.pages, node.slot.link_chars / node.pages
         template = node.slot.template
         weight = max(chars - link_chars - sum(length for _, length in template), 0)
         return Area(chars, link_chars, weight, frozenset(), template, bool(template), {})
 
-    children, tags, has_template = {}, set(), False
-    chars = link_chars = weight = 0.0
+    # Unnamed boxes are parts of a layout, unless the pages differ in their number by more than one optional box.
+    number_varies = sum(":" in child.kind and child.pages < node.pages for child in node.children()) > 1
+    children = {}
     for group in node.body:
         for child in group.nodes:
-            area = weighed[child.kind] if weighed else weigh(child)
-            area = children[child.kind] = _in_repetition(child, area) if group.repeated else area
-            if not _is_clutter(child, area):
-                present = child.pages / node.pages
-                chars += area.chars * present
-                link_chars += area.link_chars * present
-                weight += area.weight * present
-                tags, has_template = tags | area.tags, has_template or area.has_template
+            repeats = group.repeated or (number_varies and ":" in child.kind)
+            children[child.kind] = _in_repetition(child, weighed[child.kind]) if repeats else weighed[child.kind]
+
+    well_named = sum(children[child.kind].weight for child in node.children() if not child.clutter)
+    tags, has_template = set(), False
+    chars = link_chars = weight = 0.0
+    for child in node.children():
+        area = children[child.kind] = _judged(child, children[child.kind], well_named)
+        if not area.clutter:
+            present = child.pages / node.pages
+            chars += area.chars * present
+            link_chars += area.link_chars * present
+            weight += area.weight * present
+            tags, has_template = tags | area.tags, has_template or area.has_template
     if weight or tags:
         tags.add(node.tag)
+    # A constant h2, such as "Ingredients", heads a section of the article rather than an inset.
+    has_template = has_template and node.tag != "h2"
     return Area(chars, link_chars, weight * (node.tag != "h1"), frozenset(tags), frozenset(), has_template, children)
 
 
+def _judged(node: Node, area: Area, sibling_weight: float) -> Area:
+    """A name is only a prior. The slots overrule a hint if they hold running text, and any name if they frame it."""
+    if not node.clutter:
+        return area
+    is_prose = "p" in area.tags and 2 * area.weight > area.chars
+    is_frame = "main" in area.tags or ("h1" in area.tags and ("article" in area.tags or area.weight > sibling_weight))
+    return area._replace(clutter=node.tag in CLUTTER_TAGS or not (is_frame or (is_prose and node.clutter == HINTED)))
+
+
 def article_text(page: Node, site: Area) -> str:
     """The texts that a page has in its site's article slots, in page order, one per line."""
-    return "\n".join(text.value for text in sorted(_find(page, site)))
+    candidates = sorted(_take(_find(page, site)), reverse=True)
+    sure, kept = [text.place for text, standing in candidates if standing == SURE], []
+    for text, standing in candidates:
+        leads = standing == IF_LEADING and kept and kept[-1].place == text.place + 1
+        if standing == SURE or leads or (standing == IF_ENCLOSED and kept and sure[-1] < text.place):
+            kept.append(text)
+    return "\n".join(text.value for text in reversed(kept))
 
 
 def _in_repetition(node: Node, area: Area) -> Area:
@@ -444,52 +518,61 @@ def _in_repetition(node: Node, area: Area) -> Area:
     return area._replace(repeated=True)
 
 
-def _find(node: Node, area: Area) -> Iterator[Text]:
-    """Go down from the root for as long as one box dominates, then take everything."""
-    parts = _matched(node, area)
-    boxes = [(child, known) for child, known in parts if child.tag in BOXES]
-    best, inner = max(boxes, key=lambda box: box[1].pull, default=(None, None))
-    dominant = best and inner.pull > DOMINANCE * sum(known.pull for child, known in parts if child is not best)
-    headed = any(child.tag == "h1" and known.is_marked for child, known in parts)
-    is_root = node.tag == "html"
-    if node.tag == "article" or not dominant or (not inner.is_marked and (inner.repeated or (headed and not is_root))):
-        yield from _take(node, area)
-        return
-
-    yield from _find(best, inner)
-    # The headline, and running text beside an unmarked box, belong to the article as well.
-    for child, known in parts:
-        is_lead = child.tag not in BOXES and not inner.is_marked and (headed or not is_root)
-        if is_lead or "h1" in known.tags - inner.tags:
-            yield from _take_part(child, known, area)
-
-
-def _take(node: Node, area: Area) -> Iterator[Text]:
-    if node.slot:
-        yield from (text for text in node.slot.texts if not area.template or text_mark(text) not in area.template)
-    for child, known in _matched(node, area):
-        yield from _take_part(child, known, area)
+def _find(node: Node, area: Area) -> list[tuple[Node, Area, Area, bool]]:
+    """Go down from the root for as long as one box dominates, which boxes that tie never do, and take all below.
 
+    Gives the article's elements with their own and their parent's area, and whether they lie in an ``article``.
+    """
+    found = []
+    while True:
+        parts = _matched(node, area)
+        boxes = [(child, known) for child, known in parts if child.tag in BOXES]
+        best, inner = max(boxes, key=lambda box: box[1].pull, default=(None, None))
+        dominant = best and inner.pull > DOMINANCE * sum(known.pull for child, known in parts if child is not best)
+        headed = any(child.tag == "h1" and known.is_marked for child, known in parts)
+        is_root, is_article = node.tag == "html", node.tag == "article"
+        if is_article or not dominant or (not inner.is_marked and (inner.repeated or (headed and not is_root))):
+            return found + [(child, known, area, is_article) for child, known in parts]
+
+        # The headline, and running text beside an unmarked box, belong to the article as well.
+        for child, known in parts:
+            is_lead = child.tag not in BOXES and not inner.is_marked and (headed or not is_root)
+            if is_lead or "h1" in known.tags - inner.tags:
+                found.append((child, known, area, False))
+        node, area = best, inner
+
+
+def _take(found: list[tuple[Node, Area, Area, bool]]) -> Iterator[tuple[Text, int]]:
+    """The elements' texts, without the template and minor insets that list records or stand under its captions."""
+    waiting = [(*part, SURE, False) for part in found]
+    while waiting:
+        node, area, parent, in_article, standing, in_subheading = waiting.pop()
+        if node.slot:
+            for text in node.slot.texts:
+                if not area.template or text_mark(text) not in area.template:
+                    yield text, standing
+                elif in_subheading:
+                    yield text, IF_LEADING
+            continue
 
-def _take_part(node: Node, area: Area, parent: Area) -> Iterator[Text]:
-    """Leave out link lists, and minor insets that are lists of records or stand under a caption of the template."""
-    if (node.tag in BOXES or node.tag in ("ul", "ol")) and "h1" not in area.tags:
-        is_inset = area.weight * EMPHASIS <= area.chars or (area.has_template and node.tag == "div")
-        if area.link_chars > LINK_LIST_SHARE * area.chars or (is_inset and 2 * area.weight < parent.weight):
-            return
-    yield from _take(node, area)
+        is_list = node.tag in ("ul", "ol")
+        if (is_list or node.tag in BOXES) and "h1" not in area.tags:
+            is_inset = area.weight * EMPHASIS <= area.chars or (area.has_template and node.tag == "div")
+            if area.link_chars > LINK_LIST_SHARE * area.chars:
+                standing = standing if in_article and node.tag != "div" else IF_ENCLOSED
+            elif is_inset and 2 * area.weight < parent.weight:
+                continue
+        within = in_article or node.tag == "article", standing, node.tag in HEADINGS and node.tag != "h1"
+        waiting += [(child, known, area, *within) for child, known in _matched(node, area)]
 
 
 def _matched(node: Node, area: Area) -> list[tuple[Node, Area]]:
     """A page's elements with their site's areas. An element that the site's wrapper lacks speaks for itself."""
-    parts = ((child, area.children.get(child.kind) or weigh(child)) for child in node.children())
-    return [(child, known) for child, known in parts if not _is_clutter(child, known)]
 
+    def area_of(child: Node) -> Area:
+        return area.children.get(child.kind) or _judged(child, weigh(child), area.weight)
 
-def _is_clutter(node: Node, area: Area) -> bool:
-    """A form or an ill-named box around the article itself is only its frame."""
-    headed_text = "h1" in area.tags and ("article" in area.tags or area.weight > BYLINE_CHARS)
-    return node.clutter and (node.tag in CLUTTER_TAGS or not (headed_text or "main" in area.tags))
+    return [(child, known) for child in node.children() if not (known := area_of(child)).clutter]
 
 
 # --- A wrapper per host, applied to each of its pages -----------------------------------------------------------------
@@ -518,7 +601,7 @@ def infer_wrappers(pages: DataFrame, max_nodes: int = 2000) -> DataFrame:
     """
 
     def is_full(wrapper: Node) -> bool:
-        return sum(1 for _ in wrapper.descendants()) > max_nodes
+        return len(wrapper.descendants()) > max_nodes
 
     def emit(wrappers: dict[str, Node]) -> pa.RecordBatch:
         encoded = pa.array(map(encode, wrappers.values()), pa.binary())
@@ -582,9 +665,9 @@ def _node_areas(partials: DataFrame) -> DataFrame:
         for (host, path), parts in groupby(_rows(batches), itemgetter(0, 1)):
             # Parts are paired off as in a merge sort, so that a node with very many children is seldom copied.
             stack = []
-            for count, (_, _, encoded) in enumerate(parts, 1):
+            for number, (_, _, encoded) in enumerate(parts, 1):
                 stack.append(decode(encoded))
-                while len(stack) > count.bit_count():
+                while len(stack) > number.bit_count():
                     stack[-2:] = [align(*stack[-2:])]
             yield host, path, encode(reduce(align, stack))
 
@@ -592,9 +675,9 @@ def _node_areas(partials: DataFrame) -> DataFrame:
         waiting = defaultdict(dict)
         for host, path, encoded in _rows(batches):
             node, parent = decode(encoded), path.rpartition(" ")[0]
-            area = weigh(node, waiting.pop(path, None))
+            area = weigh_node(node, waiting.pop(_stem(path), {}))
             for kind, child in area.children.items():
-                yield host, None, f"{path} {kind}", _encode_area(child)
+                yield host, None, f"{_stem(path)} {kind}", _encode_area(child)
             if parent:
                 waiting[parent][node.kind] = area._replace(children=dict.fromkeys(area.children))
             else:
@@ -637,7 +720,7 @@ def _assemble_areas(rows: list[dict[str, str]]) -> Area:
         stored = Area(*json.loads(row["area"]))
         area = stored._replace(tags=frozenset(stored.tags), template=frozenset(map(tuple, stored.template)))
         parent, _, kind = row["path"].rpartition(" ")
-        areas[row["path"]] = area
+        areas[_stem(row["path"])] = area
         if parent:
             areas[parent].children[kind] = area
     return areas["html"]
@@ -646,9 +729,10 @@ def _assemble_areas(rows: list[dict[str, str]]) -> Area:
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Give every page ``page_id``, ``url`` and the ``text`` of its article, headline included, a block per line.
 
-    Left out are the texts that the host's template repeats, link lists, whatever lies outside the article's element,
-    and elements whose tag or name marks them as navigation, adverts, notices, forms or comments. ``wrappers`` from
-    :func:`infer_wrappers` can be reused on a later crawl; by default they are inferred from these pages.
+    Left out are whatever lies outside the article's element, the texts that the host's template repeats, unless they
+    head a part of the article, and elements whose tag or name marks them as navigation, adverts, notices, forms or
+    comments. Boxes that tie for the article are all kept. ``wrappers`` from :func:`infer_wrappers` can be reused on a
+    later crawl; by default they are inferred from these pages. Other columns are not read.
 
     Null, empty and article-less pages give an empty text, and long or broken ones are read to their end. A page
     without a host, or of an unknown one, is its own wrapper. Repeated rows and rows without an id each get a result,

@@ -4,6 +4,7 @@ import re
 import time
 from collections import Counter
 from functools import reduce
+from html import unescape
 from random import Random
 
 import pytest
@@ -148,6 +149,43 @@ def test_a_sites_wrapper_finds_the_article_whatever_the_order_of_its_pages(name)
         assert tuple(article_text(wrapper, site) for wrapper in wrappers) == texts
 
 
+LINKS = '<ul><li><a href="/1">{4}</a><li><a href="/2">{5}</a></ul>'
+CLUTTERED = '<nav>{menu}</nav><article><h1>{0}</h1><p>{1}<div class="ad">{8}</div></article><div id="comments"><p>{9}'
+
+
+@pytest.mark.parametrize("pages", [1, 3, 4, 12])
+@pytest.mark.parametrize(
+    "layout, text",
+    [
+        ("<header>{9}</header><article><header><h1>{0}</h1><p>{1}</p></header><p>{2}</article>", "{0}|{1}|{2}"),
+        ('<div class="site-header">{9}</div><div class="entry-header"><h1>{0}</h1></div><div><p>{1}', "{0}|{1}"),
+        ('<h1>{0}</h1><div class="article-body js-share-text"><p>{1}</div><div class="top-ad-slot">{9}', "{0}|{1}"),
+        ('<article><h1>{0}</h1><p>{1}<section id="server-side-rendering"><h2>{2}</h2><p>{3}', "{0}|{1}|{2}|{3}"),
+        (f"{{menu}}<article><h1>{{0}}</h1><p>{{1}}{LINKS}</article>", "{0}|{1}|{4}|{5}"),
+        (f"<div>{{menu}}<h1>{{0}}</h1><p>{{1}}{LINKS}<p>{{2}}{{menu}}</div>", "{0}|{1}|{4}|{5}|{2}"),
+        ("<article><h1>{0}</h1><div><h2>Parts</h2><p>{1}</div><h3>Method</h3><p>{2}", "{0}|Parts|{1}|Method|{2}"),
+        ('<div class="page sidebar-left"><h1>{0}</h1><p>{1}</p></div><footer>{9}</footer>', "{0}|{1}"),
+        *(("<div><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div>" + "<div>{9}</div>" * n, "{0}|{1}|{2}|{3}") for n in (5, 6, 9)),
+        *(("<div>" * depth + CLUTTERED, "{0}|{1}") for depth in (60, 70, 1_500)),
+        ('<div class="a"><p>{1}</div><div class="b"><p>{1}</div>', "{1}|{1}"),
+    ],
+    ids=range(15),
+)
+def test_the_article_is_the_same_at_any_depth_width_and_number_of_pages(layout, text, pages):
+    fillings = [[f"text {place} of page {number}" for place in range(10)] for number in range(pages)]
+    wrappers = [page_wrapper(layout.format(*texts, menu=MENU)) for texts in fillings]
+    site = weigh(decode(encode(reduce(align, wrappers))))
+    expected = [text.format(*texts).replace("|", "\n") for texts in fillings]
+    assert [article_text(wrapper, site) for wrapper in wrappers] == expected
+
+
+def test_deep_pages_of_a_host_that_is_stored_by_node(rows):
+    cases = [made_page("<div>" * 100 + SITES["obscure"], number) for number in range(12)]
+    pages = rows(PAGES, *((number, "//deep.example", html) for number, (html, _) in enumerate(cases)))
+    found = extract_main_text(pages, infer_wrappers(pages, max_nodes=10))
+    assert tuples(found, "page_id", "text") == [(number, text) for number, (_, text) in enumerate(cases)]
+
+
 def test_every_layout_and_odd_rows(rows, as_if_large):
     cases = [
         (f"https://{'USER@' * (number % 2)}site{site}.example:80/{number}", *made_page(layout, number))
@@ -194,3 +232,12 @@ def test_sample_pages_give_a_headline_and_a_whole_document(spark, sample_dir):
     found = tuples(page_main_texts(spark, sample_dir), "text", "n_chars")
     assert len(found) == spark.read.parquet(f"{sample_dir}/pages.parquet").count()
     assert all(" ".join(text.partition("\n")[2].split()) in documents and size == len(text) for text, size in found)
+
+
+def test_sample_pages_equal_a_plain_reading_of_their_article_elements(spark, sample_dir):
+    def read(html: str) -> str:
+        blocks = re.split(r"</?(?:h1|p|br)>", re.search("(?s)<article>(.*)</article>", html)[1])
+        return "\n".join(filter(None, (" ".join(unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))
+
+    pages = tuples(spark.read.parquet(f"{sample_dir}/pages.parquet"), "page_id", "html")
+    assert tuples(page_main_texts(spark, sample_dir), "page_id", "text") == [(n, read(html)) for n, html in pages]
