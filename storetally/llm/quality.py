@@ -7,6 +7,7 @@ forest (Liu, Ting and Zhou, ICDM 2008): points that few random splits set apart
 text structure and metadata.
 """
 
+import logging
 import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from storetally.llm.training import ScoreHistogram, Weights, descend, sigmoid
 from storetally.scaling import first_per_key
 from storetally.storage import materialize
 
+log = logging.getLogger(__name__)
+
 GOOD_FROM_SCORE = 0.3
 
 
@@ -129,8 +132,8 @@ class QualityRules:
     """The fixed rules, the size of the forest and the limits of its threshold.
 
     The forest is grown from a sample of at most ``trees * rows_per_tree`` rows of statistics. Its threshold may
-    reject at most ``max_good_loss`` of the documents labelled good. With fewer than ``min_good_labels`` of those the
-    forest learns from all documents instead; then, or when none is labelled bad, ``default_threshold`` applies.
+    reject at most ``max_good_loss`` of the documents labelled good. When none is labelled bad there is nothing to
+    separate them from, and ``default_threshold`` applies.
     """
 
     min_words: int = 10
@@ -138,7 +141,6 @@ class QualityRules:
     trees: int = 100
     rows_per_tree: int = 256
     max_good_loss: float = 0.01
-    min_good_labels: int = 20
     default_threshold: float = 0.7
     seed: int = 0
 
@@ -153,7 +155,9 @@ def judge_documents(
 
     A null text is empty and fails the rules. Texts of any length are read whole, and length itself is no anomaly.
     Rows are judged by their text alone, so repeated rows and rows without an id each get a result. Null and
-    contradictory labels are ignored. With too few documents to grow a forest ``anomaly`` is 0; no documents, no rows.
+    contradictory labels are ignored, and other columns are not read. An anomaly that ties with the threshold is
+    rejected. A tree needs two good documents to split; without them a warning is logged, ``anomaly`` is 0 and only the
+    fixed rules apply. No documents, no rows.
     """
     counted = per_text(count_statistics, ", ".join(f"{name} long" for name in COUNTS), "text")
     rows = docs.select("doc_id", text_key().alias("text_key"), counted.alias("counts"))
@@ -175,16 +179,11 @@ def drop_rejected(
 
 
 def _calibrated_forest(statistics: DataFrame, labels: DataFrame, rules: QualityRules) -> tuple[Column, float]:
-    def sample(rows: DataFrame) -> pa.Table:
-        chosen = seeded_sample(rows, ["text_key", "doc_id"], rules.trees * rules.rows_per_tree, rules.seed)
-        return chosen.select(*COUNTS).toArrow()
-
-    labelled = statistics.join(labels, "doc_id")
-    examples = sample(labelled.where(F.col("label")))
-    supervised = len(examples) >= rules.min_good_labels
-    if not supervised:
-        examples = sample(statistics)
-    if len(examples) < max(rules.min_good_labels, 2):
+    labelled, size = statistics.join(labels, "doc_id"), rules.trees * rules.rows_per_tree
+    good = seeded_sample(labelled.where(F.col("label")), ["text_key", "doc_id"], size, rules.seed)
+    examples = good.select(*COUNTS).toArrow()
+    if len(examples) < 2:
+        log.warning("%d documents are labelled good, so there is no forest; only the fixed rules apply", len(examples))
         return F.lit(0.0), rules.default_threshold
     forest = IsolationForest.grow(_ratios(*examples.columns), rules.trees, rules.rows_per_tree, rules.seed)
 
@@ -194,10 +193,9 @@ def _calibrated_forest(statistics: DataFrame, labels: DataFrame, rules: QualityR
         return pa.array(np.concatenate([forest.anomaly(piece) for piece in pieces]))
 
     anomaly = isolate(*COUNTS)
-    if supervised:
-        scores = ScoreHistogram.of(labelled, anomaly, ~F.col("label"), 0.0, 1.0)
-        if scores.positives.any():
-            return anomaly, scores.best_threshold(max_false_rate=rules.max_good_loss)
+    scores = ScoreHistogram.of(labelled, anomaly, ~F.col("label"), 0.0, 1.0)
+    if scores.positives.any():
+        return anomaly, scores.best_threshold(max_false_rate=rules.max_good_loss)
     return anomaly, rules.default_threshold
 
 

@@ -49,6 +49,28 @@ def test_each_stages_decisions_take_effect(spark, rows, corpus_dir):
     assert mixed.select(*docs.columns).subtract(redacted).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("near_duplicates", [None, 9001, 9004, 9005, 9006]),
+        ("decontamination", [None, 9001, 9002, 9003, 9004, 9004, 9005, 9006]),
+        ("secret_scan", [None, 9001, 9002, 9003, 9004, 9004, 9005, 9006]),
+    ],
+)
+def test_a_later_stage_alone_on_odd_rows(spark, rows, corpus_dir, name, kept):
+    docs = with_clashes(rows(DOCS, *ODD_ROWS))
+    folder = corpus_dir(benchmark=[(1, "never said"), (2, None)])
+    found = tuples(dict(corpus_pipeline.STAGES)[name](spark, docs, folder))
+    assert [row[0] for row in found] == kept and set(found) <= set(tuples(docs))
+
+
+def test_mixing_alone_on_odd_rows(spark, rows, corpus_dir):
+    docs = rows(DOCS, *ODD_ROWS).withColumns({"copy_no": F.lit("mine"), "mix_source": F.lit("mine")})
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, corpus_dir())
+    repeated = tuples(mixed.where(~F.col("source").eqNullSafe("b")), "doc_id", "copy_no", "mix_source")
+    assert repeated == [(doc_id, copy, source) for doc_id, source in ((None, "a"), (9006, None)) for copy in range(3)]
+
+
 def test_an_empty_corpus(spark, corpus_dir):
     mixed = corpus_pipeline.run(spark, corpus_dir())
     assert mixed.isEmpty() and mixed.columns == ["doc_id", "text", "lang", "source", "n_chars", "copy_no", "mix_source"]

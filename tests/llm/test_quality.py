@@ -97,9 +97,17 @@ def test_rules_reject_unseen_junk_and_take_odd_rows(rows):
     assert (by_id[9001].n_words, by_id[9003].word_chars, by_id[9005].n_words) == (0, 0, LONG_WORDS)
 
 
-def test_without_labels_clean_documents_stay(rows):
+@pytest.mark.parametrize("good_labels", [19, 20])
+def test_a_few_good_labels_are_used_like_many(rows, good_labels):
+    good = [(n, 1) for n in range(200) if n % 5][:good_labels]
+    judged = judge_documents(rows(DOCS, *CORPUS), rows(LABELS, *good, *((n, 0) for n in range(0, 200, 5))))
+    assert np.mean([kept == (n % 5 > 0) for n, kept in tuples(judged, "doc_id", "kept")]) > 0.95
+
+
+def test_without_labels_clean_documents_stay(rows, caplog):
     kept = tuples(drop_rejected(rows(DOCS, *CORPUS, (None, "short")), rows(LABELS)), "doc_id")
     assert {(n,) for n in range(300) if n % 5} <= set(kept) and (None,) not in kept
+    assert "only the fixed rules apply" in caplog.text
 
 
 def test_rules_on_tiny_and_empty_tables(rows):
