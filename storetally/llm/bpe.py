@@ -35,9 +35,9 @@ FREQUENT_BYTES = 48 * 2**20
 ROW_BYTES = 64
 DOCUMENT = ["doc_id", "text_key"]
 LENGTH_BYTES = 4
+# Handing a row to Arrow costs many times as much as a broadcast join, so a row takes several positions through.
+POSITIONS_PER_ROW = 12
 
-# Where texts are split: at white space for tokenizers that drop it, and in front of it for those that keep it.
-AT_SPACE, BEFORE_SPACE = r"[ \t-\r]+", r"(?U)(?<=\S)(?=[ \n])"
 # A tokenizer has to give the same ids for this text as for its words.
 PROBE = "It's  a\ttest,\n\n 12 of  us: été ... 가 \n"
 
@@ -56,10 +56,10 @@ def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_file: str = "w
 
 @dataclass(frozen=True)
 class BpeTokenizer:
-    """A tokenizer's ``definition``, the pattern between its words, each id's piece, and what joins pieces."""
+    """A tokenizer's ``definition``, whether it ignores white space, each id's piece, and what joins pieces."""
 
     definition: bytes
-    word_break: str
+    drops_space: bool
     pieces: dict[int, bytes]
     separator: bytes
 
@@ -81,11 +81,13 @@ class BpeTokenizer:
             raise ValueError(f"{path} has a {decoder} decoder; only a byte-level one, or none, works piece by piece")
         as_bytes, separator = (entry_bytes, b"") if decoder else (str.encode, b" ")
         pieces = {number: as_bytes(entry) for entry, number in tokenizer.get_vocab().items()}
-        return cls(definition, AT_SPACE if drops_space else BEFORE_SPACE, pieces, separator)
+        return cls(definition, drops_space, pieces, separator)
 
     def words(self, text: Column) -> Column:
-        """The words of a text, in order."""
-        return F.split(text, self.word_break)
+        """The words of a text, in order. Where white space counts, it stays in front of the next word."""
+        if self.drops_space:
+            return F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
+        return F.split(text, r"(?U)(?<=\S)(?=[ \n])")
 
 
 def word_table(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
@@ -125,9 +127,10 @@ def encode_documents(docs: DataFrame, tokenizer: BpeTokenizer, frequent_bytes: i
     packed = texts.withColumn("text", _compressed("text"))
     met = packed.join(rare, [packed[name].eqNullSafe(rare[name]) for name in DOCUMENT], "left")
     entries = F.arrays_zip(tokenizer.words(_expanded("text")).alias("word"), _placed("ids", "at").alias("ids"))
-    words = _by_position(met.select(packed["doc_id"], entries.alias("entry")), "entry")
-    found = words.join(frequent, F.col("entry.word") == F.col("word"), "left")
-    return _gathered(found.withColumn("ids", F.coalesce("ids", "entry.ids")), "ids", _flatten)
+    words = _by_position(met.select(packed["doc_id"], entries.alias("entries")), "entries")
+    words, found = _join_each(words, [entry["word"] for entry in _items()], frequent)
+    ids = F.concat(*(F.coalesce(ids, entry["ids"], F.array()) for ids, entry in zip(found, _items())))
+    return _gathered(words.withColumn("ids", ids), "ids", _flatten)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
@@ -139,28 +142,44 @@ def decode_documents(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     listed = pa.table({"id": pa.array(tokenizer.pieces.keys(), pa.int32()), "text": list(tokenizer.pieces.values())})
     # One row per entry of the vocabulary, so safe to broadcast.
     pieces = F.broadcast(materialize(encoded.sparkSession.createDataFrame(listed)))
-    tokens = _by_position(encoded.drop("text"), "ids").withColumnRenamed("ids", "id")
+    tokens, found = _join_each(_by_position(encoded.drop("text"), "ids"), _items(), pieces)
     separator = tokenizer.separator
+    text = F.concat_ws(separator.decode(), *(piece.cast("string") for piece in found)).cast("binary")
 
-    def join_pieces(found: pa.Array, bounds: np.ndarray) -> pa.Array:
-        skipped = np.searchsorted(np.flatnonzero(found.is_null()), bounds)
-        return pc.binary_join(pa.ListArray.from_arrays(bounds - skipped, found.drop_null()), separator)
+    def join_texts(texts: pa.Array, bounds: np.ndarray) -> pa.Array:
+        filled = np.flatnonzero(pc.binary_length(texts))
+        return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(filled, bounds), texts.take(filled)), separator)
 
-    decoded = _gathered(tokens.join(pieces, "id", "left"), "text", join_pieces)
+    decoded = _gathered(tokens.withColumn("text", text), "text", join_texts)
     return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
 
-# --- From a row per document to a row per position, and back without a shuffle ----------------------------------------
+# --- From a row per document to rows of positions, and back without a shuffle -----------------------------------------
 
 
 def _by_position(rows: DataFrame, name: str) -> DataFrame:
-    """One row per item of the named list, or one with a null item if it has none. The first holds the other columns."""
+    """Cut the named list into at least one row of ``items``, padded with nulls. The first has the other columns."""
+
+    def items_from(start: Column) -> Column:
+        return F.array(*(F.get(name, start + step) for step in range(POSITIONS_PER_ROW)))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size(name) - 1, F.lit(0)), F.lit(POSITIONS_PER_ROW))
     others = [f"`{column}`" for column in rows.drop(name).columns] or [F.lit(True).alias("_nothing")]
-    spread = rows.select(F.struct(*others).alias("document"), F.posexplode_outer(name).alias("position", name))
-    position = F.coalesce("position", F.lit(0))
+    cut = rows.select(F.struct(*others).alias("document"), F.transform(starts, items_from).alias("items"))
+    spread = cut.select("document", F.posexplode_outer("items").alias("position", "items"))
     # Spark hands empty lists to Arrow much faster than long runs of nulls.
-    document = F.when(position == 0, F.array("document")).otherwise(F.array())
-    return spread.select(document.alias("document"), position.alias("position"), name)
+    return spread.withColumn("document", F.when(F.col("position") == 0, F.array("document")).otherwise(F.array()))
+
+
+def _items() -> list[Column]:
+    return [F.col("items")[step] for step in range(POSITIONS_PER_ROW)]
+
+
+def _join_each(rows: DataFrame, keys: list[Column], table: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Join each key to a broadcast table of key and value. Gives the values too, which are null without a match."""
+    for number, key in enumerate(keys):
+        rows = rows.join(table.toDF(f"key_{number}", f"value_{number}"), key == F.col(f"key_{number}"), "left")
+    return rows, [F.col(f"value_{number}") for number in range(len(keys))]
 
 
 def _gathered(rows: DataFrame, name: str, combine: Callable[[pa.Array, np.ndarray], pa.Array]) -> DataFrame:
