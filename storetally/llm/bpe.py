@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetally.columns import or_empty
-from storetally.llm.corpus import count_floor, finish_step, text_key, whole_text
+from storetally.llm.corpus import count_floor, finish_step, passing_step, text_key, whole_text
 from storetally.llm.text_blocks import Ragged, whole_runs
 from storetally.llm.tokenizer_files import (
     encode_each,
@@ -112,16 +112,18 @@ def encode_documents(docs: DataFrame, tokenizer: BpeTokenizer, frequent_bytes: i
     those with a null or reused id each keep their own result, other columns are not read, and no documents give no
     rows. ``frequent_bytes`` bounds the words that are broadcast and changes no result.
     """
-    table = finish_step(word_table(docs, tokenizer))
-    row_bytes = F.octet_length("word") + 4 * F.size("ids") + ROW_BYTES
-    is_frequent = F.col("n") >= count_floor(table, "n", row_bytes, frequent_bytes)
-    frequent = F.broadcast(table.where(is_frequent).select("word", "ids"))
-
     texts = docs.select("doc_id", text_key().alias("text_key"), whole_text().alias("text"))
     places = texts.select(*DOCUMENT, F.posexplode(tokenizer.words(F.col("text"))).alias("position", "word"))
-    rare = places.join(frequent, "word", "left_anti").join(table.where(~is_frequent), "word")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
-    rare = finish_step(rare.groupBy(*DOCUMENT).agg(in_order["position"].alias("at"), in_order["ids"].alias("ids")))
+
+    with passing_step(word_table(docs, tokenizer)) as table:
+        row_bytes = F.octet_length("word") + 4 * F.size("ids") + ROW_BYTES
+        is_frequent = F.col("n") >= count_floor(table, "n", row_bytes, frequent_bytes)
+        frequent = F.broadcast(materialize(table.where(is_frequent).select("word", "ids")))
+        asked = places.join(frequent, "word", "left_anti")
+        with passing_step(asked.join(table.where(~is_frequent), "word").drop("word", "n")) as answers:
+            rare = answers.groupBy(*DOCUMENT).agg(in_order["position"].alias("at"), in_order["ids"].alias("ids"))
+            rare = finish_step(rare)
 
     # Each text meets the ids of its rare words, and travels there compressed.
     packed = texts.withColumn("text", _compressed("text"))

@@ -1,6 +1,7 @@
 """What the corpus operators share on the Spark side: identifying, labelling and sampling documents."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from storetally.llm.text_blocks import in_blocks
-from storetally.storage import materialize
+from storetally.storage import materialize, temporary_table
 
 BROADCAST_KEYS = 2_000_000
 
@@ -76,14 +77,22 @@ def count_floor(counts: DataFrame, count: str, weight: Column, limit: float) ->
 
 
 def finish_step(rows: DataFrame) -> DataFrame:
-    """Store the result of a step with large shuffles, and let Spark free their files before the next one starts.
+    """Store the result of a step with large shuffles, and let Spark free their files before the next one starts."""
+    return _free_shuffles(materialize(rows))
 
-    Spark removes a shuffle's files when its driver collects garbage, which it otherwise does every half hour.
-    """
-    stored = materialize(rows)
-    # Until another query has run, Spark's listeners still refer to the finished one.
+
+@contextmanager
+def passing_step(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`finish_step`, for a result that is needed only until the block ends."""
+    with temporary_table(rows) as stored:
+        yield _free_shuffles(stored)
+
+
+def _free_shuffles(stored: DataFrame) -> DataFrame:
+    """Spark removes a shuffle's files when its driver collects garbage, which it otherwise does every half hour."""
+    # Until another query has run, Spark's listeners may still refer to the finished one.
     stored.isEmpty()
-    rows.sparkSession._jvm.System.gc()
+    stored.sparkSession._jvm.System.gc()
     return stored
 
 
