@@ -70,7 +70,7 @@ QUESTION_PROMPT = """\
 Answer a shop employee's question in Korean, in at most 60 words. Use only these figures, and name no \
 period that they do not cover.
 
-{reply}
+{figures}
 
 Question: {utterance}"""
 

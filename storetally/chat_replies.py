@@ -46,7 +46,7 @@ from storetally.inputs import empty_table, oms_schema, table_schema, with_curren
 from storetally.orders import top_backlog_families, waiting_lines
 from storetally.products import ALL, PERIOD, period_best_sellers
 from storetally.reports import DailyTables, describe, top_campaign_lines
-from storetally.scaling import join_lookup, latest_per_key, measured, top_per_group
+from storetally.scaling import join_lookup, latest_per_key, measured, number_rows, ordered_lists, top_per_group
 from storetally.shared_sql import ROUTED, SEASON, STATS, band, shortened
 from storetally.storage import Warehouse, materialize
 
@@ -107,53 +107,6 @@ def answer_metric_questions(
     )
 
 
-def model_contexts(
-    routed: DataFrame, runs: DataFrame, run_stats: DataFrame, run_campaigns: DataFrame, campaigns: int = 5
-) -> DataFrame:
-    """The ``days`` and ``campaigns`` that a model gets for each open question, as known when it was asked.
-
-    A free-form question gets the latest day, a revenue question the days with revenue among the latest seven, and an
-    ad question those seven with the leading campaigns of the latest day that had any.
-    """
-    questions = questions_about(routed, "shop", "ads", FREE_FORM).withColumn("plain", asks_for_latest_figures())
-    # Every start changes what is known, also that of a rerun, so here the newest run is the one that started last.
-    asked = with_current_run(questions, runs.withColumn("report_date", F.col("started_at")), "received_at")
-    views = materialize(_known_after_each_run(run_stats, run_campaigns, campaigns))
-    known = join_lookup(asked, views, ["run_id"], "message_id", "left")
-
-    intent, recent = F.col("intent"), or_empty("recent")
-    is_direct = F.col("plain") & ((intent == "ads") | (F.get(recent, 0)["shop_revenue"] > 0))
-    is_open = (intent == FREE_FORM) | ((F.size(recent) > 0) & ~is_direct)
-    days = F.slice(recent, 1, F.when(intent == FREE_FORM, 1).otherwise(RECENT_DAYS))
-    dates, leading = days["report_date"], F.when(intent == "ads", F.col("leading"))
-    return known.where(is_open).select(
-        "message_id",
-        "utterance",
-        "intent",
-        period_coverage(F.array_min(dates), F.array_max(dates), F.size(days)).alias("period_label"),
-        F.filter(days, lambda day: (intent != "shop") | (day["shop_revenue"] > 0)).alias("days"),
-        leading["report_date"].alias("campaign_date"),
-        or_empty(leading["campaigns"]).alias("campaigns"),
-    )
-
-
-def _known_after_each_run(run_stats: DataFrame, run_campaigns: DataFrame, limit: int) -> DataFrame:
-    """The ``recent`` days and ``leading`` campaigns of the runs started so far. The window spans only the run log."""
-    campaign = F.struct("campaign_name", "spend", "roas", "purchases")
-    listed = top_campaigns(run_campaigns, limit, "run_id").groupBy("run_id")
-    runs = run_stats.join(listed.agg(collect_in_order(campaign, "rank").alias("campaigns")), "run_id", "left")
-
-    day = F.struct("report_date", "spend", "ad_roas", "ad_purchases", "ad_cpa", *SHOP_FIGURES)
-    run = F.struct("report_date", "run_id", day.alias("day"), "campaigns")
-    so_far = runs.withColumn("started", F.sort_array(F.collect_list(run).over(Window.orderBy("created_at")), asc=False))
-    counting = F.filter("started", lambda run, at: ~F.get("started", at - 1).report_date.eqNullSafe(run.report_date))
-    return so_far.select(
-        "run_id",
-        F.slice(counting, 1, RECENT_DAYS)["day"].alias("recent"),
-        F.get(F.filter(counting, lambda run: run["campaigns"].isNotNull()), 0).alias("leading"),
-    )
-
-
 def with_asked_period(questions: DataFrame) -> DataFrame:
     """Add the asked ``year`` and ``season`` as keys of :func:`~.products.period_best_sellers`, with their label."""
     tagged = tag_message_periods(questions)
@@ -192,12 +145,12 @@ OPENING_LENGTH = 3
 
 
 def competitor_texts(
-    questions: DataFrame, runs: DataFrame, lists: DataFrame, analyses: DataFrame, reply_length: int
+    questions: DataFrame, runs: DataFrame, lists: DataFrame, analyses: DataFrame, reply_length: int | None
 ) -> DataFrame:
     """A ``text`` and its ``report_date`` for each ``message_id``, from the lists fetched by the time ``asked_at``.
 
     ``lists`` has a row per ``run_id`` and brand. A named brand shows its own latest list, or nothing if it had none
-    yet; it is never answered with another brand's.
+    yet; it is never answered with another brand's. Texts that will be cut to a ``reply_length`` are built only that far.
     """
     runs = runs.select("run_id", "report_date", "started_at")
     listed = lists.where(has_products()).select("run_id", "brand", "best_sellers")
@@ -246,12 +199,16 @@ def _latest_lists(named: DataFrame, brands: DataFrame) -> DataFrame:
     )
 
 
-def _overviews(brands: DataFrame, reply_length: int) -> DataFrame:
+def _overviews(brands: DataFrame, reply_length: int | None) -> DataFrame:
     """A line per brand of each run. A line takes two characters or more, so those left out could not be shown."""
     counts = brands.groupBy("run_id", "report_date").agg(F.count("*").alias("brands"))
-    shown = top_per_group(brands.select("run_id", "brand", "line"), ["run_id"], ["brand"], reply_length // 2)
-    lines = shown.groupBy("run_id").agg(F.array_join(collect_in_order("line", "rank"), "\n").alias("lines"))
-    text = render("{report_date} 경쟁사 {brands}곳\n{lines}")
+    listed = brands.select("run_id", "brand", "line")
+    if reply_length:
+        shown = top_per_group(listed, ["run_id"], ["brand"], reply_length // 2).groupBy("run_id")
+        lines = shown.agg(collect_in_order("line", "rank").alias("lines"))
+    else:
+        lines = ordered_lists(number_rows(listed, ["brand", "run_id"]), "run_id", F.col("line"), "rank", "lines")
+    text = render("{report_date} 경쟁사 {brands}곳\n{lines}", lines=F.array_join("lines", "\n"))
     return counts.join(lines, "run_id").select("run_id", "report_date", text.alias("text"))
 
 
@@ -386,7 +343,7 @@ def answerable(routed: DataFrame) -> DataFrame:
 
 
 def reply_to_questions(questions: DataFrame, runs: DataFrame, topics: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
-    """The ``reply`` to each :func:`answerable` question, within the messenger's length limit.
+    """The ``reply`` to each :func:`answerable` question, at its full length.
 
     The ``outcome`` is direct, no_data, or needs_model for an open question, whose reply lays out the
     figures that a person or a language model would answer it from.
@@ -423,10 +380,15 @@ def reply_to_questions(questions: DataFrame, runs: DataFrame, topics: DataFrame,
         "ad_roas",
         F.when(intent == "briefing", F.col("overall_assessment")).alias("assessment"),
         or_empty("ranking").alias("ranking"),
-        truncate_text(reply, REPLY_LENGTH, REPLY_KEPT).alias("reply"),
+        reply.alias("reply"),
     )
 
 
+def for_messenger(text: Column) -> Column:
+    """The text within the messenger's length limit."""
+    return truncate_text(text, REPLY_LENGTH, REPLY_KEPT)
+
+
 # --- Reading what is known and storing the replies --------------------------------------------------------------------
 
 BY_MODEL = "model"
@@ -491,9 +453,10 @@ class Knowledge:
         )
 
     def replies(self, routed: DataFrame, model: LanguageModel | None = None, tz: str = SHOP_TIME_ZONE) -> DataFrame:
-        """The reply to each routed question of an allowed user.
+        """The reply to each routed question of an allowed user, within the messenger's length limit.
 
         With a ``model``, open questions get its answer; otherwise, and where it fails, the figures that bear on them.
+        The model sees those figures uncut.
         """
         questions = materialize(answerable(routed))
         by_run = run_topics(self.stats, self.campaigns, self.briefings)
@@ -501,11 +464,13 @@ class Knowledge:
         about_rivals = questions_about(questions, "competitor")
         if not about_rivals.isEmpty():
             known = self.runs, self.competitor_lists, self.competitor_analyses
-            texts = competitor_texts(about_rivals, *known, REPLY_LENGTH)
+            texts = competitor_texts(about_rivals, *known, None if model else REPLY_LENGTH)
             topics.append(competitor_topics(texts))
         every_topic = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), topics)
         replies = reply_to_questions(questions, self.runs, every_topic, tz)
-        return replies if model is None else _with_model_answers(materialize(replies), model)
+        if model:
+            replies = _with_model_answers(materialize(replies), model)
+        return replies.withColumn("reply", for_messenger(F.col("reply")))
 
 
 def answer_chat(
@@ -573,13 +538,13 @@ def _stored_best_sellers(warehouse: Warehouse) -> DataFrame:
 def _with_model_answers(replies: DataFrame, model: LanguageModel) -> DataFrame:
     """The same question about the same figures goes to the model once, however many people asked it."""
     is_open, answered = F.col("outcome") == NEEDS_MODEL, F.col("answer").isNotNull()
-    subject = ["utterance", "reply"]
-    prompts = replies.where(is_open).select(*subject).distinct().withColumn("prompt", render(QUESTION_PROMPT))
+    subject, prompt = ["utterance", "reply"], render(QUESTION_PROMPT, figures=F.col("reply"))
+    prompts = replies.where(is_open).select(*subject).distinct().withColumn("prompt", prompt)
     asked = join_lookup(replies.where(is_open), materialize(ask_model(prompts, model)), subject, "message_id")
 
-    answer = truncate_text(strip("answer"), REPLY_LENGTH, REPLY_KEPT)
     outcome = F.when(answered, BY_MODEL).otherwise(F.col("outcome"))
-    rewritten = asked.withColumns({"reply": F.coalesce(answer, "reply"), "outcome": outcome})
+    reply = F.when(answered, strip("answer")).otherwise(F.col("reply"))
+    rewritten = asked.withColumns({"reply": reply, "outcome": outcome})
     return replies.where(~is_open).unionByName(rewritten.select(*replies.columns))
 
 
@@ -621,24 +586,6 @@ def chat_reply_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.select("message_id", "user_id", "utterance", "intent", "outcome", "report_date", "reply")
 
 
-def chat_model_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assemble the recent days and campaigns that a language model gets for each open question.
-
-    One row per revenue, ad or free-form question that plain figures do not answer, as known when it was asked.
-    """
-    campaign_rows = spark.read.schema(table_schema("ad_campaign_rows")).parquet(f"{data_dir}/ad_campaign_rows.parquet")
-    messages = spark.read.schema(table_schema("chat_messages")).parquet(f"{data_dir}/chat_messages.parquet")
-    allowed_users = spark.read.schema(table_schema("allowed_users")).parquet(f"{data_dir}/allowed_users.parquet")
-    daily_runs = spark.read.schema(table_schema("daily_runs")).parquet(f"{data_dir}/daily_runs.parquet")
-    shop_orders = spark.read.schema(table_schema("shop_orders")).parquet(f"{data_dir}/shop_orders.parquet")
-    questions = routed_questions(messages, allowed_users)
-    run_stats = stats_at_start(daily_runs, day_orders(shop_orders))
-    campaigns = campaign_figures(campaign_rows)
-    table = Warehouse.temporary(spark)["chat_contexts"]
-    table.replace(model_contexts(questions, daily_runs, run_stats, campaigns))
-    return table.read().drop("utterance")
-
-
 # --- The same results in DuckDB SQL, which the tests compare against --------------------------------------------------
 
 PRODUCT_QUESTION_ANSWERS = f"""

@@ -32,6 +32,7 @@ from storetally import (
     keyword_rules,
     landed,
     live_customers,
+    open_questions,
     orders,
     products,
     reports,
@@ -71,6 +72,7 @@ JOB_MODULES = (
     briefing,
     chat,
     chat_replies,
+    open_questions,
     status_history,
     sales_summaries,
     salvage,
@@ -577,6 +579,15 @@ def answer_chat(spark: SparkSession, args: Namespace) -> dict:
     return {"replies": replies.count()}
 
 
+@command("--input", "--warehouse", "--model", optional=["--rules", "--tz", "--output"])
+def answer_open_questions(spark: SparkSession, args: Namespace) -> dict:
+    """Have a model answer the logged questions that plain figures do not, and show or export its replies."""
+    warehouse = warehouse_of(spark, args)
+    open_questions.store_contexts(spark, args.input, warehouse, args.rules, args.tz)
+    calls = open_questions.ask_open_questions(warehouse, args.model)
+    return asdict(calls) | export_or_show(open_questions.open_answers(warehouse), args)
+
+
 @command("--warehouse", "--questions", optional=["--rules", "--model", "--tz"])
 def ask(spark: SparkSession, args: Namespace) -> dict:
     """Give the intent of each of these questions, and its reply from the stored tables."""

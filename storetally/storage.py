@@ -498,6 +498,7 @@ KEYED_TABLES = {
     "order_status_history": ["order_no"],
     "order_versions": ["order_key"],
     "product_totals": ["product"],
+    "prompt_answers": ["prompt_hash"],
     "shipping_backlog": ["order_no"],
 }
 

@@ -148,6 +148,18 @@ def test_a_repeated_question_is_put_to_the_model_once(shop, warehouse):
     assert first == repeated != other
 
 
+def test_the_model_sees_figures_beyond_the_length_of_a_reply(spark, data_dir, warehouse):
+    folder = data_dir(
+        chat_messages=[message(1, "경쟁사 어때")],
+        allowed_users=[("staff",)],
+        daily_runs=[run(1, "2024-03-01")],
+        competitor_listings=[listing(1, f"brand{number:03}", "hat") for number in range(600)],
+    )
+    counter = LanguageModel(lambda prompt: f"{prompt.count('1위 hat')} " + "곳" * 2_000)
+    ((text,),) = tuples(answer_chat(spark, folder, warehouse, counter, as_asked=True), "reply")
+    assert text.startswith("600 곳") and len(text) == 950
+
+
 def test_a_competitor_question_gets_its_own_brand_as_fetched_by_then(spark, data_dir, warehouse):
     questions = ["경쟁사 ALPHA는?", "경쟁사 어때", "경쟁사 alpha랑 zeta", "경쟁사 newcomer", "경쟁사 Q"]
     folder = data_dir(

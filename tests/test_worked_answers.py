@@ -2,7 +2,7 @@
 
 import pytest
 
-from storetally import analyses, chat, chat_replies
+from storetally import analyses, chat, chat_replies, open_questions
 from tests.records import ad, day, line, message, order, reply, run
 from tests.support import tuples
 
@@ -82,7 +82,7 @@ def test_revenue_and_ad_questions(spark, folder):
 
 
 def test_what_the_model_gets_for_open_questions(spark, folder):
-    contexts = tuples(chat_replies.chat_model_context(spark, folder))
+    contexts = tuples(open_questions.chat_model_context(spark, folder))
     first, restated = (MARCH_1, 100, 3, 8, 12, 2, 145, 72), (MARCH_1, 200, 0, 0, 0, 3, 150, 50)
     second, *february = ((on, *[0] * 7) for on in (MARCH_2, *(day(f"2024-02-0{n}") for n in range(7, 1, -1))))
     leading = [("c5", 11, 1.82, 1), *((f"c{seq}", 10, 2, 1) for seq in range(4))]
