@@ -41,17 +41,19 @@ POSITIONS_PER_ROW = 12
 # A tokenizer has to give the same ids for this text as for its words.
 PROBE = "It's  a\ttest,\n\n 12 of  us: été ... 가 \n"
 
+# Makes one value per document from those of its rows and the bounds between the documents.
+Combine = Callable[[pa.Array, np.ndarray], pa.Array]
+
 
 def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_file: str = "word_bpe_49k.json") -> DataFrame:
     """Encode every document and decode it again; gives its number of tokens and the digests of its ids and text."""
-    tokenizer = BpeTokenizer.read(tokenizer_file)
-    encoded = encode_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer)
-    digests = {
-        "n_tokens": F.size("ids").cast("long"),
-        "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
-    }
-    decoded = decode_documents(encoded.withColumns(digests), tokenizer)
-    return decoded.select("doc_id", *digests, F.sha2("text", 256).alias("decoded_sha256"))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return round_trip(docs, BpeTokenizer.read(tokenizer_file)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 @dataclass(frozen=True)
@@ -112,6 +114,31 @@ def encode_documents(docs: DataFrame, tokenizer: BpeTokenizer, frequent_bytes: i
     those with a null or reused id each keep their own result, other columns are not read, and no documents give no
     rows. ``frequent_bytes`` bounds the words that are broadcast and changes no result.
     """
+    return _gathered(_with_ids(docs, tokenizer, frequent_bytes), ids=_flatten)
+
+
+def decode_documents(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
+    """Replace each row's ``ids`` by their ``text``, special tokens included. All other columns pass through.
+
+    Null and unknown ids are skipped, so null and empty lists give an empty text. Bytes that are not UTF-8 become
+    U+FFFD. A ``text`` column that the rows already have is replaced. Repeated rows stay, and no rows give none.
+    """
+    return _decoded(_by_position(encoded.drop("text"), "ids"), tokenizer)
+
+
+def round_trip(docs: DataFrame, tokenizer: BpeTokenizer, frequent_bytes: int = FREQUENT_BYTES) -> DataFrame:
+    """The rows of :func:`encode_documents`, each with the ``text`` that :func:`decode_documents` makes of its ids.
+
+    The ids go from the word join straight into the piece join, so a document is put together only once.
+    """
+    words = _with_ids(docs, tokenizer, frequent_bytes).withColumn("items", _cut("ids"))
+    tokens = words.select("document", "position", "ids", F.posexplode_outer("items").alias("part", "items"))
+    once = {name: _only_where(F.col("part") == 0, F.col(name)) for name in ("document", "ids")}
+    return _decoded(tokens.withColumns(once), tokenizer, ids=_flatten)
+
+
+def _with_ids(docs: DataFrame, tokenizer: BpeTokenizer, frequent_bytes: int) -> DataFrame:
+    """The documents' words :func:`_by_position`, each row with the ``ids`` of its words."""
     texts = docs.select("doc_id", text_key().alias("text_key"), whole_text().alias("text"))
     places = texts.select(*DOCUMENT, F.posexplode(tokenizer.words(F.col("text"))).alias("position", "word"))
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
@@ -132,19 +159,15 @@ def encode_documents(docs: DataFrame, tokenizer: BpeTokenizer, frequent_bytes: i
     words = _by_position(met.select(packed["doc_id"], entries.alias("entries")), "entries")
     words, found = _join_each(words, [entry["word"] for entry in _items()], frequent)
     ids = F.concat(*(F.coalesce(ids, entry["ids"], F.array()) for ids, entry in zip(found, _items())))
-    return _gathered(words.withColumn("ids", ids), "ids", _flatten)
+    return words.select("document", "position", ids.alias("ids"))
 
 
-def decode_documents(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
-    """Replace each row's ``ids`` by their ``text``, special tokens included. All other columns pass through.
-
-    Null and unknown ids are skipped, so null and empty lists give an empty text. Bytes that are not UTF-8 become
-    U+FFFD. A ``text`` column that the rows already have is replaced. Repeated rows stay, and no rows give none.
-    """
+def _decoded(tokens: DataFrame, tokenizer: BpeTokenizer, **others: Combine) -> DataFrame:
+    """From rows of ids :func:`_by_position`, each document with its ``text`` and the ``others`` gathered too."""
     listed = pa.table({"id": pa.array(tokenizer.pieces.keys(), pa.int32()), "text": list(tokenizer.pieces.values())})
     # One row per entry of the vocabulary, so safe to broadcast.
-    pieces = F.broadcast(materialize(encoded.sparkSession.createDataFrame(listed)))
-    tokens, found = _join_each(_by_position(encoded.drop("text"), "ids"), _items(), pieces)
+    pieces = F.broadcast(materialize(tokens.sparkSession.createDataFrame(listed)))
+    tokens, found = _join_each(tokens, _items(), pieces)
     separator = tokenizer.separator
     text = F.concat_ws(separator.decode(), *(piece.cast("string") for piece in found)).cast("binary")
 
@@ -152,7 +175,7 @@ def decode_documents(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
         filled = np.flatnonzero(pc.binary_length(texts))
         return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(filled, bounds), texts.take(filled)), separator)
 
-    decoded = _gathered(tokens.withColumn("text", text), "text", join_texts)
+    decoded = _gathered(tokens.withColumn("text", text), **others, text=join_texts)
     return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
 
@@ -161,16 +184,23 @@ def decode_documents(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
 
 def _by_position(rows: DataFrame, name: str) -> DataFrame:
     """Cut the named list into at least one row of ``items``, padded with nulls. The first has the other columns."""
+    others = [f"`{column}`" for column in rows.drop(name).columns] or [F.lit(True).alias("_nothing")]
+    cut = rows.select(F.struct(*others).alias("document"), _cut(name).alias("items"))
+    spread = cut.select("document", F.posexplode_outer("items").alias("position", "items"))
+    return spread.withColumn("document", _only_where(F.col("position") == 0, F.array("document")))
 
+
+def _cut(name: str) -> Column:
     def items_from(start: Column) -> Column:
         return F.array(*(F.get(name, start + step) for step in range(POSITIONS_PER_ROW)))
 
     starts = F.sequence(F.lit(0), F.greatest(F.size(name) - 1, F.lit(0)), F.lit(POSITIONS_PER_ROW))
-    others = [f"`{column}`" for column in rows.drop(name).columns] or [F.lit(True).alias("_nothing")]
-    cut = rows.select(F.struct(*others).alias("document"), F.transform(starts, items_from).alias("items"))
-    spread = cut.select("document", F.posexplode_outer("items").alias("position", "items"))
-    # Spark hands empty lists to Arrow much faster than long runs of nulls.
-    return spread.withColumn("document", F.when(F.col("position") == 0, F.array("document")).otherwise(F.array()))
+    return F.transform(starts, items_from)
+
+
+def _only_where(condition: Column, items: Column) -> Column:
+    """Spark hands empty lists to Arrow much faster than long runs of nulls."""
+    return F.when(condition, items).otherwise(F.array())
 
 
 def _items() -> list[Column]:
@@ -184,26 +214,25 @@ def _join_each(rows: DataFrame, keys: list[Column], table: DataFrame) -> tuple[D
     return rows, [F.col(f"value_{number}") for number in range(len(keys))]
 
 
-def _gathered(rows: DataFrame, name: str, combine: Callable[[pa.Array, np.ndarray], pa.Array]) -> DataFrame:
-    """Undo :func:`_by_position` after a broadcast join, which leaves a document's rows together and in order.
-
-    ``combine`` makes one value per document from the named column's values and the bounds between the documents.
-    """
+def _gathered(rows: DataFrame, **combines: Combine) -> DataFrame:
+    """Undo :func:`_by_position` after broadcast joins, which leave a document's rows together and in order."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_runs(batches, _first_positions):
-            firsts = _first_positions(batch)
-            if np.count_nonzero(np.diff(batch["position"]) != 1) != len(firsts) - 1:
+            firsts, positions = _first_positions(batch), batch["position"].to_numpy()
+            steps = np.delete(np.diff(positions, prepend=-2), firsts)
+            if not np.isin(steps, (0, 1)).all():
                 raise RuntimeError("the positions of a document did not arrive in order")
-            combined = combine(batch[name], np.append(firsts, len(batch)))
-            yield pa.record_batch([batch["document"].take(firsts), combined], ["document", name])
+            combined = (combine(batch[name], np.append(firsts, len(batch))) for name, combine in combines.items())
+            yield pa.record_batch([batch["document"].take(firsts), *combined], ["document", *combines])
 
-    gathered = rows.select("document", "position", name).mapInArrow(gather, rows["document", name].schema.toNullable())
-    return gathered.withColumn("document", F.col("document")[0]).select("document.*", name).drop("_nothing")
+    schema = rows.select("document", *combines).schema.toNullable()
+    gathered = rows.select("document", "position", *combines).mapInArrow(gather, schema)
+    return gathered.withColumn("document", F.col("document")[0]).select("document.*", *combines).drop("_nothing")
 
 
 def _first_positions(batch: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(batch["position"].to_numpy() == 0)
+    return np.flatnonzero(batch["document"].value_lengths())
 
 
 def _flatten(ids: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:

@@ -8,7 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from storetally.llm.bpe import BpeTokenizer, decode_documents, encode_documents, encoded_documents, word_table
+from storetally.llm.bpe import (
+    BpeTokenizer,
+    decode_documents,
+    encode_documents,
+    encoded_documents,
+    round_trip,
+    word_table,
+)
 from storetally.llm.tokenizer_files import read_tokenizer_file
 from tests.llm.texts import DOCS, ODD_ROWS, tricky_rows, with_clashes
 from tests.support import tuples
@@ -32,6 +39,10 @@ def test_tricky_and_odd_texts_with_few_words_broadcast(rows, as_if_large, name,
     assert Counter((row.doc_id, tuple(row.position), row.text) for row in decoded) == Counter(
         (record[0], *result) for record, result in zip(records, expected)
     )
+    at_once = round_trip(with_clashes(rows(DOCS, *records)), tokenizer, frequent_bytes).collect()
+    assert Counter((doc_id, tuple(ids), text) for doc_id, ids, text in at_once) == Counter(
+        (record[0], *result) for record, result in zip(records, expected)
+    )
 
 
 def test_the_digests_of_the_sample_documents(spark, sample_dir):
@@ -67,3 +78,4 @@ def test_a_tokenizer_whose_tokens_span_words_is_refused(tmp_path):
 def test_no_documents(rows):
     tokenizer = BpeTokenizer.read(WORD_ENDS)
     assert decode_documents(encode_documents(rows(DOCS), tokenizer), tokenizer).isEmpty()
+    assert round_trip(rows(DOCS), tokenizer).isEmpty()
