@@ -37,15 +37,20 @@ from storetally.llm.tokenizer_files import (
 from storetally.storage import materialize
 
 RANGE_BYTES, FAN_IN = 2**16, 8
-# A task takes this many bytes of text at a time, and remembers the tokens of up to this many words.
-BLOCK_BYTES, REMEMBERED_WORDS = 2**21, 1_000_000
+# A task takes this many bytes of text at a time, encodes this many words at a time, and remembers up to this many.
+BLOCK_BYTES, ENCODED_WORDS, REMEMBERED_WORDS = 2**21, 2**13, 1_000_000
 
 IDS, SIZES = ("a_ids", "b_ids"), ("a_sizes", "b_sizes")
-FRAGMENT = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>, faithful boolean"
+ALIGNMENT = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+FRAGMENT = f"{ALIGNMENT}, faithful boolean"
+LINKS = "array<struct<a_id int, b_id int, times int>>"
+SUMMARY = f"n_a long, n_b long, n_groups long, groups_sha256 string, links {LINKS}"
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 MAY_OPEN_SPACE = np.isin(np.arange(256), [character.encode()[0] for character in WHITE_SPACE])
 
 Encoder = Callable[[list[str]], list[list[int]]]
+# Makes the columns that leave a task from those of its fragments.
+Finish = Callable[[list[pa.Array]], list[pa.Array]]
 
 
 def document_alignments(
@@ -53,15 +58,9 @@ def document_alignments(
 ) -> DataFrame:
     """Align every document under two tokenizers; gives its sizes, how usual its links are, and its groups' digest."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    aligned = align_tokens(docs, Vocabulary.read(a_file), Vocabulary.read(b_file))
-    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
-    summaries = aligned.select(
-        "doc_id",
-        *(F.size(listed).cast("long").alias(name) for name, listed in sizes.items()),
-        groups_digest().alias("groups_sha256"),
-        token_links().alias("links"),
-    )
-    return score_links(summaries).select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+    summaries = summarize_alignments(docs, Vocabulary.read(a_file), Vocabulary.read(b_file))
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return score_links(summaries).select("doc_id", *counts, "groups_sha256")
 
 
 # --- Tokenizers -------------------------------------------------------------------------------------------------------
@@ -118,25 +117,68 @@ def align_tokens(
     those with a null or reused id each keep their own result, other columns are not read, and no documents give no
     rows. ``range_bytes`` and ``fan_in`` shape the tree of a long text and change no result.
     """
+    return _aligned(docs, a, b, range_bytes, fan_in, _closed, ALIGNMENT)
+
+
+def summarize_alignments(
+    docs: DataFrame, a: Vocabulary, b: Vocabulary, range_bytes: int = RANGE_BYTES, fan_in: int = FAN_IN
+) -> DataFrame:
+    """For each row of :func:`align_tokens`: ``n_a``, ``n_b``, ``n_groups``, its digest and its :func:`token_links`.
+
+    They are taken in the task that completes a text's fragment, so the tokens of a short text never leave it.
+    """
+    return _aligned(docs, a, b, range_bytes, fan_in, _summarized, SUMMARY)
+
+
+def _aligned(
+    docs: DataFrame, a: Vocabulary, b: Vocabulary, range_bytes: int, fan_in: int, finish: Finish, fields: str
+) -> DataFrame:
     if fan_in < 2:
         raise ValueError("a tree has to compose at least two fragments at a time")
     spaced = F.when(F.octet_length("text") > 0, F.concat(F.lit(" "), whole_text())).otherwise("").alias("text")
     is_long = (F.octet_length("text") > range_bytes).eqNullSafe(True)
 
     short = docs.where(~is_long).select("doc_id", spaced)
-    whole = _fragments(short.withColumns({"after": F.lit(0), "until": F.octet_length("text")}), a, b)
+    whole = _fragments(short.withColumns({"after": F.lit(0), "until": F.octet_length("text")}), a, b, finish, fields)
 
     long = docs.where(is_long).select("doc_id", F.monotonically_increasing_id().alias("row"), spaced)
     ranges = materialize(_byte_ranges(long, range_bytes))
-    tree = _fragments(ranges.repartition("row", "place"), a, b)
+    tree = _fragments(ranges.repartition("row", "place"), a, b, list, FRAGMENT)
     last_place = ranges.agg(F.max("place")).first()[0]
     while last_place:
         tree, last_place = _compose_neighbours(tree, fan_in), last_place // fan_in
 
-    # A text starts and ends at a cut, so its prefix is its first group and its suffix is empty.
-    lists = {name: F.col(name) for name in IDS} | {name: _but_last(F.col(name)) for name in SIZES}
-    closed = (F.when(F.col("faithful"), value).otherwise(F.array()).alias(name) for name, value in lists.items())
-    return whole.unionByName(tree.drop("row", "place")).select("doc_id", *closed)
+    schema = whole.schema
+
+    def finish_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                doc_id, *fragment = batch[row : row + 1].columns
+                yield pa.record_batch([doc_id, *finish(fragment)], schema.names)
+
+    return whole.union(tree.drop("row", "place").mapInArrow(finish_roots, schema))
+
+
+def _closed(fragments: list[pa.Array]) -> list[pa.Array]:
+    """A whole text starts and ends at a cut, so its prefix is its first group and its suffix is empty."""
+    *lists, faithful = fragments
+    closed = []
+    for name, listed in zip(IDS + SIZES, map(_ragged, lists)):
+        kept = np.repeat(np.asarray(faithful), listed.sizes)
+        if name in SIZES:
+            kept[listed.bounds[1:] - 1] = False
+        closed.append(Ragged.of_sizes(listed.values[kept], (listed.sizes - (name in SIZES)) * np.asarray(faithful)))
+    return [listed.to_arrow() for listed in closed]
+
+
+def _summarized(fragments: list[pa.Array]) -> list[pa.Array]:
+    aligned = _closed(fragments)
+    lengths = (listed.value_lengths().cast(pa.int64()) for listed in aligned[:3])
+    return [*lengths, _digests(*aligned), _links(*aligned)]
+
+
+def _ragged(lists: pa.Array) -> Ragged:
+    return Ragged.of_sizes(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
 
 
 def compose(left: Column, right: Column) -> Column:
@@ -197,10 +239,10 @@ def _byte_ranges(texts: DataFrame, range_bytes: int) -> DataFrame:
     return texts.mapInArrow(cut, _with_fields(texts, "place long, after long, until long"))
 
 
-def _fragments(ranges: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
-    """Replace each byte range by the fragment of the tokens that end in it."""
+def _fragments(ranges: DataFrame, a: Vocabulary, b: Vocabulary, finish: Finish, fields: str) -> DataFrame:
+    """Replace each byte range by the ``fields`` that ``finish`` makes of the fragment of the tokens that end in it."""
     keys = ranges.drop("text", "after", "until")
-    schema, key_names = _with_fields(keys, FRAGMENT), keys.columns
+    schema, key_names = _with_fields(keys, fields), keys.columns
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = None
@@ -209,7 +251,7 @@ def _fragments(ranges: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
             columns = batch.select(["text", "after", "until", *key_names]).columns
             for texts, after, until, *key in in_blocks(*columns, block_bytes=BLOCK_BYTES):
                 found = _block_fragments(lexicon, texts, after.to_numpy(), until.to_numpy())
-                yield pa.record_batch([*key, *found], schema.names)
+                yield pa.record_batch([*key, *finish(found)], schema.names)
 
     return ranges.mapInArrow(tokenize, schema)
 
@@ -245,7 +287,8 @@ class Lexicon:
         places = pc.index_in(coded.dictionary, self.known["word"]).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self.known) + np.arange(len(new))
-        self.known = pa.concat_batches([self.known, self._encode(coded.dictionary.take(new))])
+        parts = np.split(new, range(ENCODED_WORDS, len(new), ENCODED_WORDS))
+        self.known = pa.concat_batches([self.known, *(self._encode(coded.dictionary.take(part)) for part in parts)])
         return self.known.select(IDS).take(places[coded.indices.to_numpy()])
 
     def _encode(self, words: pa.Array) -> pa.RecordBatch:
@@ -296,48 +339,47 @@ def _block_fragments(lexicon: Lexicon, texts: pa.Array, after: np.ndarray, until
 
 def _alignments(columns: tuple[pa.Array, ...]) -> Iterator[tuple[np.ndarray, ...]]:
     """The ids and sizes of one aligned text after another."""
-    lists = (Ragged.of_sizes(column.flatten().to_numpy(), column.value_lengths().to_numpy()) for column in columns)
-    return zip(*(listed.lists() for listed in lists))
+    return zip(*(_ragged(column).lists() for column in columns))
 
 
 def token_links() -> Column:
     """The distinct links of an aligned text: ``a_id``, ``b_id`` and how many ``times`` they end together in it."""
-
-    def links(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-        pairs, times, bounds = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [0]
-        for a, b, in_a, in_b in _alignments((a_ids, b_ids, a_sizes, b_sizes)):
-            linked = a[np.cumsum(in_a) - 1].astype(np.int64) << 32 | b[np.cumsum(in_b) - 1]
-            distinct, counts = np.unique(linked, return_counts=True)
-            pairs.append(distinct)
-            times.append(counts)
-            bounds.append(bounds[-1] + len(distinct))
-        fields = [part.astype(np.int32) for part in (*np.divmod(np.concatenate(pairs), 2**32), np.concatenate(times))]
-        return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["a_id", "b_id", "times"]))
-
-    return F.arrow_udf(links, "array<struct<a_id int, b_id int, times int>>")(*IDS, *SIZES)
+    return F.arrow_udf(_links, LINKS)(*IDS, *SIZES)
 
 
 def groups_digest() -> Column:
     """The SHA-256 of an aligned text's groups written as ``a1,a2|b1;a3|b2,b3``, or ``''`` if it has none."""
-
-    def digests(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-        size = max(pc.max(ids.flatten()).as_py() or 0 for ids in (a_ids, b_ids)) + 1
-        digits = pa.array(np.arange(size)).cast(pa.string())
-        spellings = pa.concat_arrays([pc.binary_join_element_wise(digits, "", ending) for ending in ",|;"])
-
-        def digest(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray) -> str:
-            runs = np.column_stack([in_a, in_b]).ravel()
-            side = np.arange(len(runs)) % 2
-            of_b, codes = np.repeat(side == 1, runs), np.empty(len(a) + len(b), np.int64)
-            codes[np.flatnonzero(~of_b)], codes[np.flatnonzero(of_b)] = a, b
-            codes[np.cumsum(runs) - 1] += (side + 1) * size
-            _, offsets, written = spellings.take(codes).buffers()
-            return sha256(written[: np.frombuffer(offsets, np.int32)[len(codes)] - 1]).hexdigest()
-
-        texts = _alignments((a_ids, b_ids, a_sizes, b_sizes))
-        return pa.array((digest(*text) if len(text[0]) else "" for text in texts), pa.string())
-
-    return F.arrow_udf(digests, "string")(*IDS, *SIZES)
+    return F.arrow_udf(_digests, "string")(*IDS, *SIZES)
+
+
+def _links(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
+    pairs, times, bounds = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [0]
+    for a, b, in_a, in_b in _alignments((a_ids, b_ids, a_sizes, b_sizes)):
+        linked = a[np.cumsum(in_a) - 1].astype(np.int64) << 32 | b[np.cumsum(in_b) - 1]
+        distinct, counts = np.unique(linked, return_counts=True)
+        pairs.append(distinct)
+        times.append(counts)
+        bounds.append(bounds[-1] + len(distinct))
+    fields = [part.astype(np.int32) for part in (*np.divmod(np.concatenate(pairs), 2**32), np.concatenate(times))]
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["a_id", "b_id", "times"]))
+
+
+def _digests(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
+    size = max(pc.max(ids.flatten()).as_py() or 0 for ids in (a_ids, b_ids)) + 1
+    digits = pa.array(np.arange(size)).cast(pa.string())
+    spellings = pa.concat_arrays([pc.binary_join_element_wise(digits, "", ending) for ending in ",|;"])
+
+    def digest(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray) -> str:
+        runs = np.column_stack([in_a, in_b]).ravel()
+        side = np.arange(len(runs)) % 2
+        of_b, codes = np.repeat(side == 1, runs), np.empty(len(a) + len(b), np.int64)
+        codes[np.flatnonzero(~of_b)], codes[np.flatnonzero(of_b)] = a, b
+        codes[np.cumsum(runs) - 1] += (side + 1) * size
+        _, offsets, written = spellings.take(codes).buffers()
+        return sha256(written[: np.frombuffer(offsets, np.int32)[len(codes)] - 1]).hexdigest()
+
+    texts = _alignments((a_ids, b_ids, a_sizes, b_sizes))
+    return pa.array((digest(*text) if len(text[0]) else "" for text in texts), pa.string())
 
 
 def link_counts(linked: DataFrame) -> DataFrame:
