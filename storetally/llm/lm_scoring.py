@@ -8,11 +8,11 @@ subtracted. Both discount every count by one and give the freed mass to their un
 A pair seen once therefore needs no entry. A model flatters the texts that it has counted, so the corpus is counted
 in two halves, by a hash of the text, and every text is scored by the models of the half that it is not in.
 
-The vocabulary is every word seen at least twice in the target, so it grows with the corpus. Tasks hold only the
-frequent words and pairs. All others stay in tables that are joined, which gives the very same scores.
+The vocabulary is every word seen at least twice in the target, so it grows with the corpus, and no task holds it.
+Texts are stored in blocks, each of which looks its distinct words up once. Counting and scoring then work on numbers.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,83 +21,72 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetally.llm.corpus import per_text, text_key, whole_text, with_label
+from storetally.llm.corpus import finish_step, passing_step, text_key, whole_text, with_label
+from storetally.llm.shards import add_up, deal, look_up, shard_count
 from storetally.llm.text_blocks import Ragged, folded_words, in_blocks, run_starts
+from storetally.scaling import join_lookup, number_rows
 from storetally.storage import materialize
 
 MODELS = ("target", "background")
-# Word numbers with a meaning of their own: a text's start or end, a word outside the vocabulary, any word at all, and a
-# word that the tasks do not hold.
-BOUNDARY, UNKNOWN, ANY, RARE = 0, 1, 2, 3
-RESERVED = 4
-# What identifies a pair. Words numbered RARE are told apart by their hashes; for all others the hash is 0.
-PAIR = ("pair", "previous_hash", "word_hash")
+# Word numbers with a meaning of their own: a text's start or end, a word outside the vocabulary, and any word at all.
+BOUNDARY, UNKNOWN, ANY = 0, 1, 2
+RESERVED = 3
 UNIFORM_SHARE = 0.05
 # Losses are added up as whole numbers of this many per nat, so the order of adding cannot change a score.
 UNITS = 2**20
-# A task adds up the words or pairs of this many bytes of text before it hands them to Spark.
-COUNTING_BYTES = 2**23
+BLOCK_BYTES = 2**22
+QUESTIONS = "block long, shard long, key array<long>, place array<int>"
 
 
 def document_cross_entropies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's loss under a model of the documents labelled good, less that under a model of all documents."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return score_contrast(docs, fit_contrast(with_label(docs, labels, "quality"), in_target=F.col("label")))
+    return score_counted(fit_contrast(with_label(docs, labels, "quality"), in_target=F.col("label")))
 
 
 @dataclass(frozen=True)
-class FrequentWords:
-    """The hashes of the words that tasks hold, and the number of ``halves`` that are counted apart.
+class Keys:
+    """How a pair of words becomes one number, given ``size`` word numbers and the ``halves`` that are counted apart.
 
-    The first ``known`` words are in the vocabulary. The others are listed so that they need not be looked up.
-    Within half ``h``, word ``w`` has the number ``h * size + w``, and a pair that of ``previous * size + w``.
+    Within half ``h``, word ``w`` has the number ``h * size + w``, and a pair the key ``previous * size + w``.
     """
 
-    words: pd.Index
-    known: int
+    size: int
     halves: int
 
-    @property
-    def size(self) -> int:
-        return self.known + RESERVED
+    def __post_init__(self):
+        if self.size >= 2**31:
+            raise OverflowError(f"two of {self.size} word numbers do not fit into 64 bits")
 
-    def pairs(self, words: Ragged, other_half: bool) -> Ragged:
-        """One pair per token of each text: its words and then its end."""
-        places = self.words.get_indexer(words.values.view(np.int64))
-        numbers = np.select([places < 0, places >= self.known], [RARE, UNKNOWN], places + RESERVED)
-        numbers = np.insert(numbers, words.bounds, BOUNDARY)
-        odd_words = np.diff(np.searchsorted(np.flatnonzero(words.values & np.uint64(1)), words.bounds))
-        offsets = np.repeat((odd_words + other_half) % self.halves * self.size, words.sizes + 1)
-        return Ragged.of_sizes((offsets + numbers[:-1]) * self.size + numbers[1:], words.sizes + 1)
+    def of_pairs(self, block: pa.StructScalar, other_half: bool) -> Ragged:
+        """One key per token of each text: its words and then its end."""
+        words = Ragged.of_sizes(_tokens(block), block["sizes"].values.to_numpy())
+        numbers = np.insert(words.values, words.bounds, BOUNDARY)
+        halves = (block["parities"].values.to_numpy() + other_half) % self.halves
+        previous = np.repeat(halves * self.size, words.sizes + 1) + numbers[:-1]
+        return Ragged.of_sizes(previous * self.size + numbers[1:], words.sizes + 1)
 
-    def split(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of each pair's two words."""
-        previous, word = np.divmod(pairs, self.size)
-        return previous, previous // self.size * self.size + word
-
-    def has_rare_word(self, pairs: np.ndarray) -> np.ndarray:
-        """Whether either word of each pair has to be looked up."""
-        previous, word = np.divmod(pairs, self.size)
-        return (previous % self.size == RARE) | (word == RARE)
+    def of_words(self, pairs: np.ndarray) -> np.ndarray:
+        """The key of each pair's first word followed by ``ANY``."""
+        return pairs // self.size * self.size + ANY
 
 
 @dataclass(frozen=True)
 class ContrastModel:
-    """Both models; arrays have a column for each.
+    """Both models, and the numbered blocks of the texts that they have ``counted``.
 
-    A token's loss is ``backoff_loss[previous] + word_loss[word]``, less the gain of its pair if that has an entry.
-    The ``frequent`` words and ``common`` pairs are bounded in number and go to every task. The ``rare_words`` and
-    ``rare`` pairs grow with the corpus and are joined, with no key frequent enough to skew those joins.
-    A word that is looked up has its two losses as the negative gain of its pair with ``ANY``.
+    The ``vocabulary`` gives each word's hash a number. ``losses`` has a row per key and a column per model, and a
+    text's loss is the sum over its words and pairs: a word costs its unigram and backoff losses, and a pair seen twice
+    gives some of that back. Both tables grow with the corpus. Only the ``common`` keys, which are bounded in number,
+    go to every task, so no key that is looked up is frequent enough to skew the work.
     """
 
-    frequent: FrequentWords
-    rare_words: DataFrame
-    word_loss: np.ndarray
-    backoff_loss: np.ndarray
-    common: DataFrame
-    rare: DataFrame
+    vocabulary: DataFrame
+    keys: Keys
+    losses: DataFrame
+    common: pd.DataFrame
+    counted: DataFrame
 
 
 def fit_contrast(
@@ -116,49 +105,16 @@ def fit_contrast(
     """
     in_background = F.lit(True) if in_background is None else in_background
     flags = (flag.eqNullSafe(True).alias(name) for flag, name in zip((in_target, in_background), MODELS))
-    corpus = docs.select(whole_text().alias("text"), *flags)
-    frequent, rare_words = _vocabulary(corpus, min_share, 1 + in_halves)
-    counts = materialize(_pair_counts(corpus, frequent, rare_words))
-    words = materialize(_word_statistics(counts, frequent, rare_words))
-
-    held = words.where(F.col("hash") == 0).toArrow().sort_by("number")
-    word_loss, backoff_loss = (
-        np.column_stack([held[f"{name}_{loss}"].to_numpy() for name in MODELS])
-        for loss in ("word_loss", "backoff_loss")
-    )
-    word_loss[RARE :: frequent.size] = backoff_loss[RARE :: frequent.size] = 0
-
-    is_total = F.col("pair") % frequent.size == ANY
-    previous = F.call_function("div", "pair", F.lit(frequent.size))
-    word = previous - previous % frequent.size + F.col("pair") % frequent.size
-    pairs = counts.where(~is_total).withColumns({"previous": previous, "word": word})
-    for side, statistic in (("previous", "followers"), ("word", "chance")):
-        keys, values = [side, f"{side}_hash"], [f"{name}_{statistic}" for name in MODELS]
-        lookup = words.select("number", "hash", *values).toDF(*keys, *values)
-        is_held = F.col(f"{side}_hash") == 0
-        with_held = pairs.where(is_held).join(F.broadcast(lookup.where(is_held).select(side, *values)), side)
-        pairs = with_held.unionByName(pairs.where(~is_held).join(lookup.where(~is_held), keys))
-
-    def gain(name: str) -> Column:
-        backed_off = F.greatest(f"{name}_followers", F.lit(1)) * F.col(f"{name}_chance")
-        return _in_units(F.log1p(F.greatest(F.col(name) - 1, F.lit(0)) / backed_off)).alias(name)
-
-    seen = F.col("target") + F.col("background")
-    all_seen = counts.where(is_total).agg(F.sum(seen)).first()[0] or 0
-    pair_gains = pairs.select(_pair_key(), *map(gain, MODELS), (seen >= min_share * all_seen).alias("is_common"))
-
-    looked_up = words.where((F.col("hash") != 0) | (F.col("number") % frequent.size == UNKNOWN))
-    with_any = {"pair": F.col("number") * frequent.size + ANY, "previous_hash": F.col("hash"), "word_hash": F.lit(0)}
-    word_gains = looked_up.withColumns(with_any).select(
-        _pair_key(),
-        *((-F.col(f"{name}_word_loss") - F.col(f"{name}_backoff_loss")).alias(name) for name in MODELS),
-        (F.col("hash") == 0).alias("is_common"),
-    )
-
-    gains = pair_gains.unionByName(word_gains)
-    common = materialize(gains.where(F.col("is_common")).drop("is_common"))
-    rare = gains.where(~F.col("is_common")).drop("is_common")
-    return ContrastModel(frequent, rare_words, word_loss, backoff_loss, common, rare)
+    with passing_step(_blocks(docs, *flags)) as blocks:
+        # Each token brings at most one new word and one new pair.
+        shards = shard_count(docs.sparkSession, 2 * (blocks.agg(F.sum("n_tokens")).first()[0] or 0))
+        vocabulary = finish_step(_vocabulary(blocks, shards))
+        keys = Keys(vocabulary.count() + RESERVED, 1 + in_halves)
+        counted = finish_step(_numbered(blocks, vocabulary))
+    with passing_step(_pair_counts(counted, keys, shards)) as counts:
+        with passing_step(_word_statistics(counts, keys)) as words:
+            losses = finish_step(_losses(counts, words, keys))
+        return ContrastModel(vocabulary, keys, losses, _common_losses(counts, losses, keys, min_share), counted)
 
 
 def score_contrast(docs: DataFrame, model: ContrastModel) -> DataFrame:
@@ -167,161 +123,158 @@ def score_contrast(docs: DataFrame, model: ContrastModel) -> DataFrame:
     The lower ``target_loss - background_loss``, the more a document is like the target. Its end is a token too, so
     null and empty texts have one token and a finite score, and long ones are read whole. Rows equal in id (even a
     null one) and text are one document, and equal texts tie exactly. A model that has seen no text is uniform.
-    No documents, no rows.
+    Other columns are not read. No documents, no rows.
     """
-    frequent, word_loss, backoff_loss = model.frequent, model.word_loss, model.backoff_loss
-    common = model.common.toArrow().to_pandas().set_index("pair")
-
-    def local_losses(texts: pa.Array) -> dict[str, np.ndarray]:
-        pairs = frequent.pairs(folded_words(texts), other_half=True)
-        previous, word = frequent.split(pairs.values)
-        losses = backoff_loss.take(previous, axis=0) + word_loss.take(word, axis=0)
-        places = common.index.get_indexer(pairs.values)
-        for column, name in enumerate(MODELS):
-            losses[:, column] -= common[name].to_numpy()[places] * (places >= 0)
-        sums = np.add.reduceat(losses, pairs.bounds[:-1], dtype=np.int64)
-        return {"n_tokens": pairs.sizes, **dict(zip(MODELS, sums.T))}
-
-    def rare_pairs(texts: pa.Array) -> dict[str, pa.Array]:
-        pairs = frequent.pairs(folded_words(texts), other_half=True)
-        rare = np.flatnonzero((common.index.get_indexer(pairs.values) < 0) & ~frequent.has_rare_word(pairs.values))
-        return {"pairs": Ragged(pairs.values[rare], np.searchsorted(rare, pairs.bounds)).to_arrow()}
-
-    # Texts are split anew for each use rather than their tokens stored, which would take as much disk as the corpus.
-    document = F.xxhash64("doc_id", text_key()).alias("document")
-    local = per_text(local_losses, "n_tokens long, target long, background long", "text")
-    known = docs.select(document, "doc_id", local.alias("local")).select("document", "doc_id", "local.*")
-    rare = per_text(rare_pairs, "pairs array<long>", "text")["pairs"]
-    asked = docs.select(document, rare.alias("pairs")).select("document", F.explode_outer("pairs").alias("pair"))
-
-    looked_up = _looked_up_pairs(docs.select(document, "text"), frequent, model.rare_words, other_half=True)
-    looked_up = looked_up.select("document", _pair_key())
-    # A word that turns out to be unknown can form a common pair, which would skew the join with the rare ones.
-    common_gains = looked_up.join(F.broadcast(model.common), "pair")
-    asked = asked.unionByName(looked_up.join(F.broadcast(model.common), "pair", "left_anti"))
-    gains = asked.join(model.rare, "pair").unionByName(common_gains)
-    answers = gains.select("document", *((-F.col(name)).alias(name) for name in MODELS))
-
-    means = ((F.sum(name) / F.sum("n_tokens") / UNITS).alias(f"{name}_loss") for name in MODELS)
-    parts = known.unionByName(answers, allowMissingColumns=True).groupBy("document")
-    scores = parts.agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), *means).drop("document")
-    return scores.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
+    with passing_step(_blocks(docs)) as blocks:
+        return _scores(finish_step(_numbered(blocks, model.vocabulary)), model)
 
 
-def _vocabulary(corpus: DataFrame, min_share: float, halves: int) -> tuple[FrequentWords, DataFrame]:
-    """The words that tasks hold, and the ``hash`` of every other word that the target has at least twice."""
+def score_counted(model: ContrastModel) -> DataFrame:
+    """:func:`score_contrast` for the documents that the model was fitted on, without reading their texts again."""
+    return _scores(model.counted, model)
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, *flags in _counting_runs(batches):
-            blocks = [folded_words(block) for (block,) in in_blocks(texts)]
-            words = np.concatenate([block.values for block in blocks]).view(np.int64)
-            sizes = np.concatenate([block.sizes for block in blocks])
-            for name, flag in zip(MODELS, flags):
-                hashes, seen = np.unique(words[np.repeat(np.asarray(flag), sizes)], return_counts=True)
-                yield pa.record_batch([hashes, seen, seen * (name == "target")], ["hash", "seen", "target"])
 
-    partial = corpus.mapInArrow(count_words, "hash long, seen long, target long")
-    counts = partial.groupBy("hash").agg(F.sum("seen").alias("seen"), (F.sum("target") >= 2).alias("known"))
-    counts = materialize(counts)
-    is_frequent = F.col("seen") >= min_share * (counts.agg(F.sum("seen")).first()[0] or 0)
-    order = [("known", "descending"), ("seen", "descending"), ("hash", "ascending")]
-    ranked = counts.where(is_frequent).toArrow().sort_by(order)
-    frequent = FrequentWords(pd.Index(ranked["hash"].to_numpy()), int(ranked["known"].to_numpy().sum()), halves)
-    return frequent, materialize(counts.where(F.col("known") & ~is_frequent).select("hash"))
+# --- From texts to blocks of word numbers -----------------------------------------------------------------------------
 
 
-def _looked_up_pairs(docs: DataFrame, frequent: FrequentWords, rare_words: DataFrame, other_half: bool) -> DataFrame:
-    """Replace ``text`` by a row for each pair with a word that tasks do not hold, and for each such word and ``ANY``.
+def _blocks(docs: DataFrame, *flags: Column) -> DataFrame:
+    """A row per ``block`` of whole texts: the hashes of its distinct ``words``, and its ``tokens`` as places in those.
 
-    The word keeps its hash if it is among the ``rare_words``, and becomes ``UNKNOWN`` otherwise.
+    Its ``documents`` have their ``sizes`` in words, and the ``parities`` that choose their half.
     """
-    size = frequent.size
-
-    def find_rare_words(texts: pa.Array) -> dict[str, pa.Array]:
-        words = folded_words(texts)
-        pairs = frequent.pairs(words, other_half)
-        hashes = np.insert(words.values.view(np.int64), words.bounds[1:], 0)
-        previous, word = np.divmod(pairs.values, size)
-        at = np.flatnonzero(word == RARE)
-        # A pair of two such words is left to the second, which brings the first along as its neighbour.
-        neighbour = pa.array(hashes[at - 1], mask=previous[at] % size != RARE)
-        after = pa.array(word[at + 1], mask=word[at + 1] == RARE)
-        fields = {"word": hashes[at], "neighbour": neighbour, "before": previous[at], "after": after}
-        found = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        return {"found": pa.ListArray.from_arrays(np.searchsorted(at, pairs.bounds).astype(np.int32), found)}
-
-    others = docs.drop("text").columns
-    found = per_text(find_rare_words, "found array<struct<word long, neighbour long, before long, after long>>", "text")
-    places = (
-        docs.select(*others, F.inline_outer(found["found"]))
-        .where(F.isnotnull("word"))
-        .join(rare_words.toDF("known_word"), F.col("word") == F.col("known_word"), "left")
-        # Rows without a neighbour go by their own word, since null keys would all meet in one task.
-        .join(rare_words.toDF("known_neighbour"), F.coalesce("neighbour", "word") == F.col("known_neighbour"), "left")
-    )
+    document = F.struct("doc_id", text_key().alias("text_key"), *flags).alias("document")
+    texts = docs.select(whole_text().alias("text"), document)
 
-    offset, has_neighbour = F.col("before") - F.col("before") % size, F.isnotnull("neighbour")
-    before = F.when(has_neighbour & F.isnull("known_neighbour"), offset + UNKNOWN).otherwise(F.col("before"))
-    number = F.when(F.isnull("known_word"), UNKNOWN).otherwise(RARE)
-    pairs = (
-        (before * size + number, F.when(has_neighbour, F.col("known_neighbour")), F.col("known_word")),
-        ((offset + number) * size + F.col("after"), F.col("known_word"), F.lit(0)),
-        ((offset + number) * size + ANY, F.col("known_word"), F.lit(0)),
-    )
-    structs = (F.struct(*(part.cast("long").alias(name) for part, name in zip(pair, PAIR))) for pair in pairs)
-    return places.select(*others, F.inline(F.array(*structs))).where(F.isnotnull("pair")).fillna(0, PAIR[1:])
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, documents in in_blocks(*batch.columns, block_bytes=BLOCK_BYTES):
+                parts = [folded_words(part) for (part,) in in_blocks(block)]
+                words = Ragged.of_sizes(*map(np.concatenate, zip(*((part.values, part.sizes) for part in parts))))
+                odd_words = np.diff(np.searchsorted(np.flatnonzero(words.values & np.uint64(1)), words.bounds))
+                places, distinct = pd.factorize(words.values)
+                lists = {"documents": documents, "sizes": words.sizes, "parities": odd_words % 2}
+                yield pa.record_batch(
+                    {
+                        **{name: pa.ListArray.from_arrays([0, len(block)], items) for name, items in lists.items()},
+                        "n_tokens": [len(places) + len(block)],
+                        "words": [distinct.tobytes()],
+                        "tokens": [places.astype(np.int32).tobytes()],
+                    }
+                )
+
+    fields = "sizes array<long>, parities array<long>, n_tokens long, words binary, tokens binary"
+    blocks = texts.mapInArrow(split, f"documents array<{dict(texts.dtypes)['document']}>, {fields}")
+    return blocks.withColumn("block", F.monotonically_increasing_id())
+
+
+def _per_block(blocks: DataFrame, compute: Callable[[pa.StructScalar], Mapping], fields: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (pa.record_batch(compute(block)) for block in batch.to_struct_array())
+
+    return blocks.mapInArrow(run, fields)
+
+
+def _tokens(block: pa.StructScalar) -> np.ndarray:
+    return np.frombuffer(block["tokens"].as_py(), np.int32)
+
+
+def _words(block: pa.StructScalar) -> np.ndarray:
+    return np.frombuffer(block["words"].as_py(), np.int64)
+
+
+def _questions(block: pa.StructScalar, shards: int, keys: np.ndarray, places: np.ndarray) -> dict[str, pa.Array]:
+    dealt = deal(shards, keys, place=places)
+    return {"block": pa.repeat(block["block"], len(dealt["shard"])), **dealt}
+
+
+def _vocabulary(blocks: DataFrame, shards: int) -> DataFrame:
+    """The hash, as ``key``, and the ``number`` of every word that the target has at least twice."""
+
+    def count_words(block: pa.StructScalar) -> dict[str, pa.Array]:
+        in_target = np.repeat(np.asarray(block["documents"].values.field("target")), block["sizes"].values)
+        seen = np.bincount(_tokens(block)[in_target])
+        return deal(shards, _words(block)[np.flatnonzero(seen)], seen=seen[seen > 0])
+
+    counts = add_up(_per_block(blocks, count_words, "shard long, key array<long>, seen array<int>"))
+    with passing_step(counts.where(F.col("seen") >= 2).select("key")) as known:
+        return number_rows(known, ["key"]).select("key", (F.col("rank") + RESERVED - 1).alias("number"))
+
+
+def _numbered(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The blocks without their ``words``, and with the vocabulary's numbers as their ``tokens``."""
+    shards = shard_count(blocks.sparkSession, vocabulary.count())
 
+    def ask(block: pa.StructScalar) -> dict[str, pa.Array]:
+        words = _words(block)
+        return _questions(block, shards, words, np.arange(len(words)))
 
-def _pair_counts(corpus: DataFrame, frequent: FrequentWords, rare_words: DataFrame) -> DataFrame:
+    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, block in enumerate(batch.to_struct_array()):
+                tokens, (places, found) = _tokens(block), block["answers"].values.flatten()
+                numbers = np.full(tokens.max(initial=0) + 1, UNKNOWN, np.int32)
+                numbers[places.flatten().to_numpy()] = found.flatten().to_numpy()
+                others = batch[row : row + 1].drop_columns(["tokens", "answers"])
+                yield others.append_column("tokens", pa.array([numbers[tokens].tobytes()]))
+
+    found = look_up(_per_block(blocks.select("block", "words"), ask, QUESTIONS), vocabulary, shards)
+    # A block gets no more answers than it has words.
+    answers = found.groupBy("block").agg(F.collect_list(F.struct("place", "number")).alias("answers"))
+    kept = blocks.select("block", "documents", "sizes", "parities", "tokens")
+    met = kept.join(answers.hint("merge"), "block", "left").withColumn("answers", F.coalesce("answers", F.array()))
+    return met.mapInArrow(renumber, kept.schema)
+
+
+# --- From counts to losses --------------------------------------------------------------------------------------------
+
+
+def _pair_counts(blocks: DataFrame, keys: Keys, shards: int) -> DataFrame:
     """Both models' counts of the pairs that either has seen twice, and of each word followed by ``ANY``."""
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in _counting_runs(batches):
-            # The two lowest bits of a mark say which models the pair counts for.
-            marks = []
-            for texts, target, background in in_blocks(*columns):
-                pairs = frequent.pairs(folded_words(texts), other_half=False)
-                marks.append(pairs.values * 4 + np.repeat(np.asarray(target) + 2 * np.asarray(background), pairs.sizes))
-            marks, seen = np.unique(np.concatenate(marks), return_counts=True)
-            pairs, counts = marks >> 2, [seen * (marks & 1), seen * (marks >> 1 & 1)]
-            for keys in (pairs, pairs - pairs % frequent.size + ANY):
-                firsts = np.flatnonzero(run_starts(keys))
-                sums = (np.add.reduceat(column, firsts) for column in counts)
-                batch = pa.record_batch([keys[firsts], *sums], ["pair", *MODELS])
-                yield batch.filter(~frequent.has_rare_word(keys[firsts]))
-
-    held = corpus.mapInArrow(count_pairs, "pair long, target long, background long")
-    looked_up = _looked_up_pairs(corpus, frequent, rare_words, other_half=False)
-    looked_up = looked_up.withColumns({name: F.col(name).cast("long") for name in MODELS})
-    partial = held.withColumns({"previous_hash": F.lit(0), "word_hash": F.lit(0)}).unionByName(looked_up)
-    counts = partial.groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in MODELS))
-    return counts.where((F.greatest(*MODELS) > 1) | (F.col("pair") % frequent.size == ANY))
-
-
-def _word_statistics(counts: DataFrame, frequent: FrequentWords, rare_words: DataFrame) -> DataFrame:
-    """By ``number`` and ``hash``, for each model: a word's distinct followers, its unigram chance and its losses."""
-    size, is_total = frequent.size, F.col("pair") % frequent.size == ANY
-    number = F.call_function("div", "pair", F.lit(size)).alias("number")
-    contexts = counts.groupBy(number, F.col("previous_hash").alias("hash")).agg(
-        *(F.sum(F.when(is_total, F.col(name))).alias(f"{name}_total") for name in MODELS),
-        *(F.sum(F.when(~is_total & (F.col(name) > 1), F.col(name) - 1)).alias(f"{name}_kept") for name in MODELS),
+    def count_pairs(block: pa.StructScalar) -> dict[str, pa.Array]:
+        pairs, documents = keys.of_pairs(block, other_half=False), block["documents"].values
+        order = np.argsort(pairs.values)
+        ordered = np.concatenate([pairs.values[order], keys.of_words(pairs.values[order])])
+        firsts = np.flatnonzero(run_starts(ordered))
+        flags = {name: np.repeat(np.asarray(documents.field(name)), pairs.sizes)[order] for name in MODELS}
+        counts = {name: np.add.reduceat(np.tile(flag, 2), firsts, dtype=np.int32) for name, flag in flags.items()}
+        return deal(shards, ordered[firsts], **counts)
+
+    dealt = _per_block(blocks, count_pairs, "shard long, key array<long>, target array<int>, background array<int>")
+    return add_up(dealt).where((F.greatest(*MODELS) > 1) | _is_word(keys))
+
+
+def _is_word(keys: Keys) -> Column:
+    return F.col("key") % keys.size == ANY
+
+
+def _quotient(name: str, divisor: int) -> Column:
+    return F.call_function("div", name, F.lit(divisor))
+
+
+def _word_statistics(counts: DataFrame, keys: Keys) -> DataFrame:
+    """By ``number``: how often a word is ``seen``, and each model's distinct followers, unigram chance and loss."""
+    is_word = _is_word(keys)
+    contexts = counts.groupBy(_quotient("key", keys.size).alias("number")).agg(
+        *(F.sum(F.when(is_word, F.col(name))).alias(f"{name}_total") for name in MODELS),
+        *(F.sum(F.when(~is_word & (F.col(name) > 1), F.col(name) - 1)).alias(f"{name}_kept") for name in MODELS),
     )
-    halves = counts.where(is_total).groupBy(F.call_function("div", "pair", F.lit(size**2)).alias("half"))
+    halves = counts.where(is_word).groupBy(_quotient("key", keys.size**2).alias("half"))
     tokens = halves.agg(*(F.sum(name).alias(f"{name}_tokens") for name in MODELS))
 
     # A word needs a row in every half, also in one that has never seen it.
-    held = counts.sparkSession.range(frequent.halves * size).select(F.col("id").alias("number"), F.lit(0).alias("hash"))
-    rare = rare_words.withColumn("number", F.explode(F.lit([half * size + RARE for half in range(frequent.halves)])))
     words = (
-        held.unionByName(rare)
-        .join(contexts, ["number", "hash"], "left")
-        .withColumn("half", F.call_function("div", "number", F.lit(size)))
+        counts.sparkSession.range(keys.halves * keys.size)
+        .toDF("number")
+        .join(contexts, "number", "left")
+        .withColumn("half", _quotient("number", keys.size))
         .join(F.broadcast(tokens), "half", "left")
         .fillna(0)
     )
 
-    # The models predict the vocabulary's words, the unknown word and the end.
-    outcomes, statistics = frequent.known + rare_words.count() + 2, []
+    # The models predict every number but ANY.
+    outcomes, statistics = keys.size - 1, []
     for name in MODELS:
         # Every text ends as often as it starts, so a word is a context exactly as often as it is predicted.
         total, all_tokens = F.col(f"{name}_total"), F.col(f"{name}_tokens")
@@ -333,23 +286,76 @@ def _word_statistics(counts: DataFrame, frequent: FrequentWords, rare_words: Dat
         statistics += [
             followers.alias(f"{name}_followers"),
             chance.alias(f"{name}_chance"),
-            _in_units(-F.log(chance)).alias(f"{name}_word_loss"),
-            _in_units(-F.log(backoff)).alias(f"{name}_backoff_loss"),
+            (_in_units(-F.log(chance)) + _in_units(-F.log(backoff))).alias(name),
         ]
-    return words.select("number", "hash", *statistics)
+    return words.select("number", (F.col("target_total") + F.col("background_total")).alias("seen"), *statistics)
 
 
-def _pair_key() -> Column:
-    """One number to join a pair on: its own, or a negative hash if it has a rare word."""
-    hashed = F.xxhash64(*(F.col(name).cast("long") for name in PAIR)).bitwiseOR(-(2**63))
-    is_held = (F.col("previous_hash") == 0) & (F.col("word_hash") == 0)
-    return F.when(is_held, F.col("pair")).otherwise(hashed).alias("pair")
+def _losses(counts: DataFrame, words: DataFrame, keys: Keys) -> DataFrame:
+    previous = _quotient("key", keys.size)
+    word = previous - previous % keys.size + F.col("key") % keys.size
+    pairs = counts.where(~_is_word(keys)).withColumns({"previous": previous, "word": word})
+    for side, statistic in (("previous", "followers"), ("word", "chance")):
+        lookup = words.select(F.col("number").alias(side), "seen", *(f"{name}_{statistic}" for name in MODELS))
+        pairs = join_lookup(pairs, lookup.where(F.col("seen") > 1), [side], "key", frequency="seen").drop("seen")
 
+    def given_back(name: str) -> Column:
+        backed_off = F.greatest(f"{name}_followers", F.lit(1)) * F.col(f"{name}_chance")
+        return (-_in_units(F.log1p(F.greatest(F.col(name) - 1, F.lit(0)) / backed_off))).alias(name)
 
-def _counting_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, ...]]:
-    for batch in batches:
-        yield from in_blocks(*batch.columns, block_bytes=COUNTING_BYTES)
+    of_words = words.select((F.col("number") * keys.size + ANY).alias("key"), *MODELS)
+    return pairs.select("key", *map(given_back, MODELS)).unionByName(of_words)
+
+
+def _common_losses(counts: DataFrame, losses: DataFrame, keys: Keys, min_share: float) -> pd.DataFrame:
+    """What is frequent in one half is often asked of the other, so it is listed for both, if need be with no loss."""
+    seen, half = F.col("target") + F.col("background"), keys.size**2
+    all_seen = counts.where(_is_word(keys)).agg(F.sum(seen)).first()[0] or 0
+    in_each_half = F.explode(F.array(*(F.col("key") % half + number * half for number in range(keys.halves))))
+    common = materialize(counts.where(seen >= max(min_share * all_seen, 1)).select(in_each_half.alias("key")))
+    known = losses.join(F.broadcast(common), "key", "left_semi").toArrow().to_pandas().set_index("key")
+    return known.reindex(np.unique(common.toArrow()["key"]), fill_value=0)
 
 
 def _in_units(nats: Column) -> Column:
     return F.rint(nats * UNITS).cast("int")
+
+
+# --- Scoring ----------------------------------------------------------------------------------------------------------
+
+
+def _scores(blocks: DataFrame, model: ContrastModel) -> DataFrame:
+    keys, common, shards = model.keys, model.common, shard_count(blocks.sparkSession, model.losses.count())
+
+    def keys_of(block: pa.StructScalar) -> Ragged:
+        pairs = keys.of_pairs(block, other_half=True)
+        return Ragged(np.column_stack([pairs.values, keys.of_words(pairs.values)]).ravel(), 2 * pairs.bounds)
+
+    def add_common(block: pa.StructScalar) -> dict[str, pa.Array | np.ndarray]:
+        used, documents = keys_of(block), block["documents"].values
+        at = common.index.get_indexer(used.values)
+        return {
+            "block": pa.repeat(block["block"], len(documents)),
+            "place": np.arange(len(documents), dtype=np.int32),
+            **{name: documents.field(name) for name in ("doc_id", "text_key")},
+            "n_tokens": used.sizes // 2,
+            **{name: np.add.reduceat(np.append(common[name], 0)[at], used.bounds[:-1]) for name in MODELS},
+        }
+
+    def ask(block: pa.StructScalar) -> dict[str, pa.Array]:
+        used = keys_of(block)
+        rare = common.index.get_indexer(used.values) < 0
+        return _questions(block, shards, used.values[rare], used.owners[rare])
+
+    id_type = blocks.schema["documents"].dataType.elementType["doc_id"].dataType.simpleString()
+    fields = f"block long, place int, doc_id {id_type}, text_key long, n_tokens long, target long, background long"
+    found = look_up(_per_block(blocks, ask, QUESTIONS), model.losses, shards)
+    answers = found.select("block", F.inline(F.arrays_zip("place", *MODELS))).groupBy("block", "place")
+    rare = answers.agg(*(F.sum(name).alias(f"rare_{name}") for name in MODELS))
+    parts = _per_block(blocks, add_common, fields).join(rare.hint("merge"), ["block", "place"], "left")
+
+    def mean(name: str) -> Column:
+        return ((F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))) / F.col("n_tokens") / UNITS).alias(f"{name}_loss")
+
+    scores = parts.select("doc_id", "text_key", "n_tokens", *map(mean, MODELS)).distinct().drop("text_key")
+    return scores.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

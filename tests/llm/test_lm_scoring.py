@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storetally.llm.corpus import with_label
-from storetally.llm.lm_scoring import document_cross_entropies, fit_contrast, score_contrast
+from storetally.llm.lm_scoring import document_cross_entropies, fit_contrast, score_contrast, score_counted
 from storetally.llm.text_blocks import folded_words
 from tests.llm.texts import DOCS, LABELS, ODD_ROWS, prose, with_clashes
 from tests.support import tuples
@@ -68,9 +68,9 @@ def test_scores_do_not_depend_on_which_words_the_tasks_hold(rows, as_if_large):
     texts = [f"the the the the red fox once{n} the owl{n // 2} red" for n in range(8)]
     records = [(n, text, "ka") for n, text in enumerate(texts)] + [(8, "der " * 40 + "red fox owl1", "or")]
     docs = rows(DOCS, *records)
-    models = (fit_contrast(docs, F.col("lang") == "ka", min_share=share) for share in (1e-6, 0.1, 1.0))
+    models = [fit_contrast(docs, F.col("lang") == "ka", min_share=share) for share in (1e-6, 0.1, 1.0)]
     all_held, some_held, none_held = (tuples(score_contrast(docs, model)) for model in models)
-    assert all_held == some_held == none_held
+    assert all_held == some_held == none_held == tuples(score_counted(models[1]))
 
 
 def test_an_empty_corpus_gives_uniform_models(rows):
