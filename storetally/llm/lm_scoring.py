@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetally.llm.corpus import finish_step, passing_step, text_key, whole_text, with_label
-from storetally.llm.shards import add_up, deal, look_up, shard_count
+from storetally.llm.shards import add_up, deal, look_up, shard_count, small_batches
 from storetally.llm.text_blocks import Ragged, folded_words, in_blocks, run_starts
 from storetally.scaling import join_lookup, number_rows
 from storetally.storage import materialize
@@ -105,13 +105,13 @@ def fit_contrast(
     """
     in_background = F.lit(True) if in_background is None else in_background
     flags = (flag.eqNullSafe(True).alias(name) for flag, name in zip((in_target, in_background), MODELS))
-    with passing_step(_blocks(docs, *flags)) as blocks:
+    with small_batches(docs.sparkSession), passing_step(_blocks(docs, *flags)) as blocks:
         # Each token brings at most one new word and one new pair.
         shards = shard_count(docs.sparkSession, 2 * (blocks.agg(F.sum("n_tokens")).first()[0] or 0))
         vocabulary = finish_step(_vocabulary(blocks, shards))
         keys = Keys(vocabulary.count() + RESERVED, 1 + in_halves)
         counted = finish_step(_numbered(blocks, vocabulary))
-    with passing_step(_pair_counts(counted, keys, shards)) as counts:
+    with small_batches(docs.sparkSession), passing_step(_pair_counts(counted, keys, shards)) as counts:
         with passing_step(_word_statistics(counts, keys)) as words:
             losses = finish_step(_losses(counts, words, keys))
         return ContrastModel(vocabulary, keys, losses, _common_losses(counts, losses, keys, min_share), counted)
@@ -125,13 +125,14 @@ def score_contrast(docs: DataFrame, model: ContrastModel) -> DataFrame:
     null one) and text are one document, and equal texts tie exactly. A model that has seen no text is uniform.
     Other columns are not read. No documents, no rows.
     """
-    with passing_step(_blocks(docs)) as blocks:
-        return _scores(finish_step(_numbered(blocks, model.vocabulary)), model)
+    with small_batches(docs.sparkSession), passing_step(_blocks(docs)) as blocks:
+        return finish_step(_scores(finish_step(_numbered(blocks, model.vocabulary)), model))
 
 
 def score_counted(model: ContrastModel) -> DataFrame:
     """:func:`score_contrast` for the documents that the model was fitted on, without reading their texts again."""
-    return _scores(model.counted, model)
+    with small_batches(model.counted.sparkSession):
+        return finish_step(_scores(model.counted, model))
 
 
 # --- From texts to blocks of word numbers -----------------------------------------------------------------------------

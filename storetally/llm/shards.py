@@ -6,6 +6,7 @@ shards grows with the keys, so the task that takes one holds a bounded number of
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import groupby, pairwise
 from math import ceil
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storetally.llm.text_blocks import run_starts, scramble
 
 SHARD_KEYS = 2**20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -26,6 +28,17 @@ def shard_count(spark: SparkSession, keys: int) -> int:
     return max(ceil(keys / SHARD_KEYS), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """For steps whose rows are long lists. These fill Arrow's batches, which a task holds several times off the heap."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 def deal(shards: int, key: np.ndarray, **others: np.ndarray) -> dict[str, pa.Array]:
     """Columns with a row for each ``shard`` that gets a key: a ``key`` list, and lists of ints for the others."""
     shard = (scramble(key.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
