@@ -3,7 +3,8 @@
 A stream's state remembers each order's latest version. A newer version becomes up to two ledger entries: one that
 retracts the old version from its customer, and one that adds the new version to its own. Sums and counts follow from
 the entries alone. A customer's first contacts and extreme dates cannot be subtracted, so when a retracted version was
-the source of one, that customer is counted again from the ledger.
+the source of one, that customer is counted again from the ledger. Every move between spend tiers is logged, so that
+benefits can be granted and taken back as it happens.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from storetally.columns import SHOP_TIME_ZONE, or_blank
+from storetally.columns import SHOP_TIME_ZONE, or_blank, or_zero
 from storetally.customers import CONTACTS, amount_tier, count_tier, keyed_orders
 from storetally.scaling import join_lookup, narrowed
 from storetally.storage import Warehouse, temporary_table
@@ -91,6 +92,7 @@ def updated_customers(entries: DataFrame, stored: DataFrame | None = None) -> Da
     """The stored rows of some customers after their ledger entries, in one aggregate that a hot key does not skew.
 
     Totals and tiers are always right. A row ``needs_recount`` if a contact or date came from a retracted version.
+    ``from_amount`` is the stored total, and null for a new customer.
     """
     parts = entries.select(
         "cust_key",
@@ -112,6 +114,7 @@ def updated_customers(entries: DataFrame, stored: DataFrame | None = None) -> Da
     totals = parts.groupBy("cust_key").agg(
         *(leader(name, rank).alias(name) for name, rank in ranks.items()),
         *(F.sum(name).alias(name) for name in ("total_amount", "order_count")),
+        F.sum(F.when(F.col("origin") == STORED, F.col("total_amount"))).alias("from_amount"),
     )
     lost_a_source = reduce(or_, (F.col(name)["origin"].eqNullSafe(RETRACTED) for name in ranks))
     return totals.select(
@@ -124,13 +127,34 @@ def updated_customers(entries: DataFrame, stored: DataFrame | None = None) -> Da
         count_tier(F.col("order_count")).alias("count_tier"),
         *(F.col(name)["rank"].alias(source) for name, source in CONTACT_SOURCES.items()),
         (lost_a_source & (F.col("order_count") > 0)).alias("needs_recount"),
+        "from_amount",
+    )
+
+
+def tier_moves(updated: DataFrame) -> DataFrame:
+    """Those :func:`updated_customers` whose spend tier has changed, each as ``joined``, ``up``, ``down`` or ``left``.
+
+    Before joining, and after losing the last paid order, a customer has a null tier and an amount of 0.
+    """
+    before, after = F.col("from_amount"), F.col("total_amount")
+    from_tier = F.when(before.isNotNull(), amount_tier(before))
+    to_tier = F.when(F.col("order_count") > 0, F.col("amount_tier"))
+    move = F.when(before.isNull(), "joined").when(to_tier.isNull(), "left").when(after > before, "up").otherwise("down")
+    return updated.where(~from_tier.eqNullSafe(to_tier)).select(
+        "cust_key",
+        move.alias("move"),
+        from_tier.alias("from_tier"),
+        to_tier.alias("to_tier"),
+        or_zero(before).alias("from_amount"),
+        after.alias("to_amount"),
     )
 
 
 def apply_order_changes(changes: DataFrame, batch: int, warehouse: Warehouse) -> None:
     """Add one batch of :func:`order_changes` to ``order_ledger``, and update its customers in ``live_customers``.
 
-    Each table records the batch together with its rows, so a batch that is run again after a stop counts once.
+    Their :func:`tier_moves` go to ``tier_changes``. Each table records the batch together with its rows, so a batch
+    that is run again after a stop counts once. The customers are written last, since the moves start from them.
     """
     ledger, table = warehouse["order_ledger"], warehouse["live_customers"]
     with temporary_table(changes) as entries:
@@ -138,10 +162,13 @@ def apply_order_changes(changes: DataFrame, batch: int, warehouse: Warehouse) ->
         if table.has_batch(batch):
             return
         with temporary_table(updated_customers(entries, table.matching(entries) if table.exists() else None)) as rows:
+            moves = tier_moves(rows).select(F.lit(batch).cast("bigint").alias("batch"), "*")
+            warehouse["tier_changes"].append(moves, batch)
             unsure = rows.where(F.col("needs_recount")).select("cust_key")
             theirs = join_lookup(narrowed(ledger.read(), unsure), unsure, ["cust_key"], "seq", "left_semi")
             settled = rows.where(~F.col("needs_recount")).union(updated_customers(standing_entries(theirs)))
-            table.upsert(settled.drop("needs_recount"), delete_when=F.col("order_count") == 0, batch=batch)
+            customers = settled.drop("needs_recount", "from_amount")
+            table.upsert(customers, delete_when=F.col("order_count") == 0, batch=batch)
 
 
 def read_live_customers(warehouse: Warehouse) -> DataFrame:
