@@ -9,10 +9,11 @@ future by mistake closes nothing early.
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storetally.columns import SECONDS_PER_DAY, SHOP_TIME_ZONE, epoch_to_local_date, local_date, or_zero
+from storetally.inputs import table_schema
 from storetally.shared_sql import DAY_ORDERS
 from storetally.storage import Folder, Warehouse, temporary_table
 
@@ -97,7 +98,55 @@ def day_figures(warehouse: Warehouse) -> DataFrame:
     return together.groupBy("order_date").agg(F.max("closed").alias("closed"), *sums)
 
 
-# --- The same result in DuckDB SQL, which the tests compare against ---------------------------------------------------
+# --- Choosing the allowance -------------------------------------------------------------------------------------------
+
+
+def allowance_outcomes(orders: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+    """What each allowance would have set aside: orders, revenue, their share, and the days published incomplete.
+
+    There is a row for every whole number of ``allowance_days`` that is the least to let some order in, so an allowance
+    between two rows does as the lower one. Tasks sum their orders by day and delay, so the calendar bounds the rest.
+    """
+    counted = clocked_orders(orders, timedelta(0), tz).where(F.isnotnull("order_date"))
+    days_over = F.floor((F.unix_seconds("fetched_at") - F.col("closes")) / SECONDS_PER_DAY) + 1
+    delays = counted.groupBy("order_date", F.greatest(days_over, F.lit(0)).alias("allowance_days")).agg(
+        F.count("*").alias("orders"), F.sum("amount").alias("revenue")
+    )
+    completes_day = F.col("allowance_days") == F.max("allowance_days").over(Window.partitionBy("order_date"))
+    marked = delays.withColumn("days", completes_day.cast("int"))
+    steps = marked.groupBy("allowance_days").agg(*(F.sum(name).alias(name) for name in ("orders", "revenue", "days")))
+
+    in_order = Window.orderBy(F.desc("allowance_days"))
+    later = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    late_revenue = or_zero(F.sum("revenue").over(later))
+    return steps.select(
+        "allowance_days",
+        or_zero(F.sum("orders").over(later)).alias("late_orders"),
+        late_revenue.alias("late_revenue"),
+        (late_revenue / F.sum("revenue").over(everything)).alias("late_revenue_share"),
+        or_zero(F.sum("days").over(later)).alias("incomplete_days"),
+    )
+
+
+def closing_allowance_tradeoff(spark: SparkSession, data_dir: str, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+    """Show how many orders each lateness allowance would have set aside, to choose how long days stay open."""
+    orders = spark.read.schema(table_schema("shop_orders")).parquet(f"{data_dir}/shop_orders.parquet")
+    return allowance_outcomes(orders, tz)
+
+
+# --- The same results in DuckDB SQL, which the tests compare against --------------------------------------------------
+
+CLOSING_ALLOWANCE_TRADEOFF = f"""
+WITH {DAY_ORDERS}, delayed AS (
+    SELECT *, greatest((make_timestamp(epoch_us(fetched_at)) + INTERVAL 9 HOUR)::DATE - report_date, 0) AS needed
+    FROM day_orders
+)
+SELECT allowance_days, count(amount) AS late_orders, coalesce(sum(amount), 0)::BIGINT AS late_revenue,
+    late_revenue / (SELECT sum(amount) FROM day_orders) AS late_revenue_share,
+    count(DISTINCT report_date) AS incomplete_days
+FROM (SELECT DISTINCT needed AS allowance_days FROM delayed) LEFT JOIN delayed ON needed > allowance_days
+GROUP BY allowance_days"""
 
 DAY_FIGURES = f"""
 WITH {DAY_ORDERS}, clocked AS (
