@@ -1,29 +1,21 @@
 """Looking up whole tables of name, email and phone fragments in a stored n-gram index of the customers.
 
-Customers are numbered by spend. For every run of up to four characters, or gram, the index holds the customers who have
-it in a field, as a bitmap. A short search is one gram. A longer one starts from its rarest gram, is intersected with
-the next rarest, and is then checked against the few customers left. So the work follows the matches, never the
-searches times the customers. The bitmap of a frequent gram is stored in splits that are joined in different tasks.
+Customers are numbered by spend. The index narrows each search down to a few of them, whose fields are then checked.
 """
 
-from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetally.bitmaps import bit_of, members, set_size, united, word_of
 from storetally.columns import strip
 from storetally.customers import customer_summary, purchases, rank_customers
+from storetally.gram_index import SPLIT_ENTRIES, GramIndex
 from storetally.inputs import table_schema
-from storetally.scaling import join_lookup, narrowed
 from storetally.shared_sql import CUSTOMERS, trim
-from storetally.storage import Warehouse, bloom_filters, materialize
-
-LONGEST_GRAM = 4
-INTERSECTED_GRAMS = 3
-SPLIT_CUSTOMERS = 100_000
+from storetally.storage import Warehouse, materialize
 
 
 def searched_fields() -> list[Column]:
@@ -31,71 +23,24 @@ def searched_fields() -> list[Column]:
     return [F.lower("name"), F.lower("email"), F.col("phone")]
 
 
-def grams_of(text: Column, length: int) -> Column:
-    """Every run of that many code points in the text."""
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
-
-
-@dataclass(frozen=True)
-class CustomerIndex:
-    """The ``customers`` by rank, each gram's ``holders`` and ``splits``, and the ``postings`` with their bitmaps."""
+class CustomerIndex(GramIndex):
+    """The customers by rank, indexed by their :func:`searched_fields`."""
 
-    customers: DataFrame
-    grams: DataFrame
-    postings: DataFrame
+    TABLE = "customer_index"
 
     @classmethod
-    def build(
-        cls, customers: DataFrame, warehouse: Warehouse, split_customers: int = SPLIT_CUSTOMERS
-    ) -> "CustomerIndex":
-        """Index a stored customer table. The three parts replace those of an earlier index in one step."""
-        versions = warehouse["customer_index"].versions
-        previous, folders = versions.current(), []
-
-        def store(rows: DataFrame, key: str) -> DataFrame:
-            folders.append(versions.new_folder())
-            rows.write.options(**bloom_filters(key)).parquet(versions.path(folders[-1]))
-            return warehouse.spark.read.schema(rows.schema).parquet(versions.path(folders[-1]))
-
-        ranked = store(rank_customers(customers), "rank")
-        texts = ranked.select(word_of("rank"), bit_of("rank"), F.explode(F.array(*searched_fields())).alias("text"))
-        every_gram = F.concat(*(grams_of(F.col("text"), length + 1) for length in range(LONGEST_GRAM)))
-        bitmaps = materialize(texts.withColumn("gram", F.explode(every_gram)).groupBy("gram", "word").agg(united()))
-
-        holders = bitmaps.groupBy("gram").agg(set_size().alias("holders"))
-        grams = store(holders.withColumn("splits", F.ceil(F.col("holders") / split_customers)).orderBy("gram"), "gram")
-        sized = join_lookup(bitmaps, grams, ["gram"], "word", frequency="holders")
-        postings = sized.select("gram", F.pmod(F.xxhash64("word"), "splits").alias("split"), "word", "bits")
-        index = cls(ranked, grams, store(postings.orderBy("gram", "split", "word"), "gram"))
-        versions.publish(previous, folders)
-        return index
-
-    @classmethod
-    def stored(cls, warehouse: Warehouse) -> "CustomerIndex":
-        """The index that was built last."""
-        versions = warehouse["customer_index"].versions
-        return cls(*(warehouse.spark.read.parquet(versions.path(name)) for name in versions.require_current().folders))
+    def build(cls, customers: DataFrame, warehouse: Warehouse, split_customers: int = SPLIT_ENTRIES) -> Self:
+        """Index a stored customer table, in the place of an earlier index."""
+        return cls.write(rank_customers(customers), searched_fields(), warehouse, split_customers)
 
     def matches(self, searches: DataFrame) -> DataFrame:
         """Every distinct ``search_text`` with each customer that it finds, and that customer's ``rank`` by spend.
 
         A text is literal, its case does not matter, and it never spans two fields. Null and empty ones find nobody.
         """
-        plans = materialize(self._rarest_grams(_distinct_texts(searches)))
-        postings = narrowed(self.postings, plans.select(F.explode("rarest.gram").alias("gram")))
-
-        rarest = F.col("rarest")[0]
-        splits = F.explode(F.sequence(F.lit(0), rarest["splits"] - 1))
-        found = plans.withColumns({"gram": rarest["gram"], "split": splits}).join(postings, ["gram", "split"])
-        further = postings.select("gram", "word", F.col("bits").alias("also"))
-        for place in range(1, INTERSECTED_GRAMS):
-            found = found.withColumn("gram", F.get("rarest", place)["gram"]).join(further, ["gram", "word"], "left")
-            common = F.when(F.isnull("gram"), F.col("bits")).otherwise(F.col("bits").bitwiseAND(F.col("also")))
-            found = found.withColumn("bits", common).where(F.col("bits") != 0).drop("also")
-
-        candidates = members(found.select("search_text", "word", "bits"), "rank").join(self.customers, "rank")
+        candidates = self.candidates(_distinct_texts(searches), F.array(F.lower("search_text")))
         occurs = reduce(or_, (field.contains(F.lower("search_text")) for field in searched_fields()))
-        return candidates.where(occurs).select("search_text", *self.customers.columns)
+        return candidates.where(occurs).select("search_text", *self.entries.columns)
 
     def totals(self, searches: DataFrame) -> DataFrame:
         """For each distinct ``search_text``: its ``hits``, their spend, and the one who has spent most."""
@@ -108,16 +53,6 @@ class CustomerIndex:
         )
         return texts.join(sums, "search_text", "left").fillna(0)
 
-    def _rarest_grams(self, texts: DataFrame) -> DataFrame:
-        """The ``rarest`` grams of each search. One with a gram that no customer has is left out."""
-        text = F.lower("search_text")
-        own = F.when(F.length(text) > LONGEST_GRAM, F.array_distinct(grams_of(text, LONGEST_GRAM)))
-        wanted = texts.withColumn("gram", F.explode(own.otherwise(F.array(text))))
-        known = join_lookup(wanted, narrowed(self.grams, wanted.select("gram")), ["gram"], "search_text", "left")
-        by_rarity = F.sort_array(F.collect_list(F.struct("holders", "gram", "splits")))
-        plans = known.groupBy("search_text").agg(F.slice(by_rarity, 1, INTERSECTED_GRAMS).alias("rarest"))
-        return plans.where(F.col("rarest")[0]["holders"].isNotNull())
-
 
 def _distinct_texts(searches: DataFrame) -> DataFrame:
     return searches.select("search_text").where(F.col("search_text") != "").distinct()

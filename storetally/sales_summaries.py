@@ -17,7 +17,7 @@ from storetally.columns import or_blank, or_zero, year_month
 from storetally.inputs import LINE_FIELDS, in_deliveries, oms_schema, table_schema
 from storetally.products import ALL, best_first, season_months, season_of
 from storetally.sales import overwrite_product_sales, refresh_sales
-from storetally.scaling import join_lookup, number_rows
+from storetally.scaling import join_lookup, number_rows, top_per_group
 from storetally.shared_sql import REFRESHED, SEASON
 from storetally.storage import DatedTable, Warehouse, materialize
 
@@ -88,15 +88,32 @@ def summary_totals(summaries: DataFrame, *keys: str) -> DataFrame:
     return _united(summaries, *keys).groupBy(*keys).agg(*_sums(), set_size().alias("order_count"))
 
 
+def month_summaries(summaries: DataFrame) -> DataFrame:
+    """The summaries of each product with their days united into a ``month``, which is null for undated lines."""
+    return _united(summaries, F.trunc("order_date", "month").alias("month"), "product")
+
+
 def period_totals(summaries: DataFrame) -> DataFrame:
     """The totals of each product, and of all, in every month, season and year and in all time, undated lines too."""
     month, year = F.col("month"), F.date_format("month", "yyyy")
     periods = F.array(year_month(month), F.concat(year, F.lit("-"), season_of(month)), year, F.lit(ALL))
-    months = _united(summaries, F.trunc("order_date", "month").alias("month"), "product")
-    in_periods = months.withColumn("period", F.explode(periods)).where(F.isnotnull("period"))
+    in_periods = month_summaries(summaries).withColumn("period", F.explode(periods)).where(F.isnotnull("period"))
     return summary_totals(in_periods, "period", "product")
 
 
+def period_leaders(summaries: DataFrame, limit: int = 10) -> DataFrame:
+    """The best sellers of every period of :func:`period_totals`, and the ``order_share`` that holds each of them.
+
+    ``period_orders`` counts the distinct orders over all products. Without any order number, the share is null.
+    """
+    totals = materialize(period_totals(summaries))
+    best = top_per_group(totals.where(F.isnotnull("product")), ["period"], best_first(), limit)
+    # One row per calendar period, so safe to broadcast.
+    overall = totals.where(F.isnull("product")).select("period", F.col("order_count").alias("period_orders"))
+    share = F.try_divide("order_count", "period_orders")
+    return best.join(F.broadcast(overall), "period").withColumn("order_share", share)
+
+
 def read_period(
     table: DatedTable,
     first: date | None = None,
@@ -155,6 +172,19 @@ def sales_rollup_refresh(spark: SparkSession, data_dir: str, deliveries: int = 3
     return period_totals(warehouse["sales_summaries"].read())
 
 
+def rollup_best_sellers(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """Summarise the refreshed sales, and rank the best sellers of every month, season and year from the summaries.
+
+    One row per period and rank, with the exact share of the period's orders that hold the product.
+    """
+    warehouse = Warehouse.temporary(spark)
+    stored_sales = spark.read.schema(table_schema("stored_sales")).parquet(f"{data_dir}/stored_sales.parquet")
+    overwrite_product_sales(stored_sales, warehouse)
+    refresh_sales(spark.read.schema(oms_schema(LINE_FIELDS)).parquet(f"{data_dir}/oms_orders.parquet"), warehouse)
+    renew_summaries(warehouse)
+    return period_leaders(warehouse["sales_summaries"].read(), limit)
+
+
 def best_seller_seasons(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Store the sales clustered by date and product, and look up which options of the best sellers sold when.
 
@@ -180,6 +210,13 @@ WITH {REFRESHED}, in_periods AS (
 )
 SELECT period, product, {_TOTALS} FROM in_periods WHERE period IS NOT NULL GROUP BY period, ROLLUP (product)"""
 
+ROLLUP_BEST_SELLERS = f"""
+WITH totals AS ({SALES_ROLLUP_REFRESH})
+SELECT period, row_number() OVER (PARTITION BY period ORDER BY total_qty DESC, product)::INT AS rank, product,
+    total_qty, total_revenue, order_count, period_orders, order_count / nullif(period_orders, 0) AS order_share
+FROM totals JOIN (SELECT period, order_count AS period_orders FROM totals WHERE product IS NULL) USING (period)
+WHERE product IS NOT NULL QUALIFY rank <= 10"""
+
 BEST_SELLER_SEASONS = f"""
 SELECT product, year(order_date)::INT AS year, {SEASON} AS season, option_name, {_TOTALS}
 FROM stored_sales

@@ -52,7 +52,7 @@ def join_lookup(
     how: str = "inner",
     frequency: str | None = None,
 ) -> DataFrame:
-    """Join rows to a table that has at most one row per key.
+    """Join rows to a table that has few rows per key, or at most one if it has a ``frequency``.
 
     A small table is broadcast. Otherwise the rows of each frequent key are split, by the hash of
     ``salt_by``, over a number of tasks in proportion to its share. Shares come from the table's
