@@ -19,6 +19,7 @@ from storetally.inputs import LINE_FIELDS, oms_schema, table_schema
 from storetally.live_customers import apply_order_changes, order_changes
 from storetally.orders import order_states
 from storetally.products import running_product_totals
+from storetally.rerun_alerts import WAIT, alert_events, arrived_orders, store_alerts
 from storetally.sales import refresh_sales
 from storetally.storage import Warehouse
 
@@ -87,8 +88,8 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 # --- The streams. Each ends at the same figures as its batch twin -----------------------------------------------------
-# Only the closing of days sets a watermark. Elsewhere a late row corrects its own day or customer however late it
-# comes, so the state is one small row per day, customer, product, order or message id.
+# Only the closing of days and the rerun alerts set watermarks. Elsewhere a late row corrects its own day or customer
+# however late it comes, so the state is one small row per day, customer, product, order or message id.
 
 # The schema of the files that each table follows. Order items are declared with only the fields in use.
 STREAM_INPUTS = {
@@ -97,6 +98,7 @@ STREAM_INPUTS = {
     "live_customers": partial(table_schema, "shop_orders"),
     "closed_days": partial(table_schema, "shop_orders"),
     "ad_shop_days": partial(table_schema, "shop_orders"),
+    "unreported_orders": partial(table_schema, "shop_orders"),
     "product_totals": partial(table_schema, "stored_sales"),
     "product_sales": partial(oms_schema, LINE_FIELDS),
     "shipping_backlog": partial(oms_schema, ["qty"]),
@@ -150,6 +152,20 @@ def follow_reconciliation(
     return upsert_changes(days, warehouse, "ad_shop_days", interval, state_grows=False)
 
 
+def follow_rerun_alerts(
+    runs: DataFrame,
+    orders: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    wait: timedelta = WAIT,
+    tz: str = SHOP_TIME_ZONE,
+) -> StreamingQuery:
+    """Join a stream of orders to one of daily runs, and list in ``unreported_orders`` those that waited in vain."""
+    events, store = alert_events(arrived_orders(orders, tz), runs, wait), partial(store_alerts, warehouse=warehouse)
+    with _state_on_disk(orders.sparkSession):
+        return for_each_batch(events, warehouse, "unreported_orders", store, interval, mode="append")
+
+
 def follow_product_totals(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep ``product_totals`` current from a stream of order lines."""
     return upsert_changes(running_product_totals(lines), warehouse, "product_totals", interval)

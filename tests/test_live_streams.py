@@ -1,4 +1,4 @@
-"""Retractions, the closing of days and the two-feed reconciliation, batch by batch and through crashes."""
+"""Retractions, the closing of days and the jobs that follow two feeds, batch by batch and through crashes."""
 
 from contextlib import contextmanager
 from datetime import timedelta
@@ -7,13 +7,15 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from storetally import streaming
 from storetally.customers import CUSTOMER_CORRECTIONS_MERGE
 from storetally.daily import RECONCILED_FEEDS, day_orders, reconcile_feeds
-from storetally.day_closing import DAY_FIGURES, clocked_orders, day_figures
+from storetally.day_closing import DAY_FIGURES, allowance_outcomes, clocked_orders, day_figures
 from storetally.inputs import stream_files, table_schema
-from storetally.live_customers import PURCHASE, read_live_customers, updated_customers
+from storetally.live_customers import PURCHASE, read_live_customers, tier_moves, updated_customers
+from storetally.rerun_alerts import UNREPORTED_ORDER_DAYS, arrived_orders, overdue_orders, stored_days_to_rerun
 from storetally.storage import Versions
 from tests.records import ad, day, order, run
 from tests.shop import Shop
@@ -69,6 +71,27 @@ def test_edits_leave_no_trace_of_the_versions_that_they_replace(land, warehouse)
         order(20, 0, no="refunded", call="1"), order(5_000, 7, no="moved", call="3"), order(1, 9, no="moved", call="4")
     ) == [("1", "Second", 23, day("2024-03-01"), "2회"), ("3", "", 7, day("2024-03-01"), "1회")]
     assert tuples(warehouse["order_ledger"].read().where("sign < 0"), "seq", "amount") == [(10, 500), (2_999, 2_999)]
+    assert tuples(warehouse["tier_changes"].read(), "batch", "cust_key", "move") == [
+        (0, "1", "joined"),
+        (0, "2", "joined"),
+        (1, "2", "left"),
+        (1, "3", "joined"),
+    ]
+
+
+def test_only_crossing_a_limit_is_a_move_between_tiers(rows):
+    def entries(*listed):
+        fields = ", ".join(f"{name}: {kind}" for name, kind in {"sign": "int", **PURCHASE}.items())
+        return rows(fields, *({"sign": sign, "cust_key": key, "amount": amount} for sign, key, amount in listed))
+
+    stored = updated_customers(entries((1, "a", 99_999), (1, "b", 100_000), (1, "b", 5), (1, "c", 1), (1, "d", 7)))
+    changes = entries((1, "a", 1), (-1, "b", 100_000), (1, "c", 99_998), (-1, "d", 7), (1, "e", 400_000))
+    assert tuples(tier_moves(updated_customers(changes, stored))) == [
+        ("a", "up", "10만원미만", "10-20만원", 99_999, 100_000),
+        ("b", "down", "10-20만원", "10만원미만", 100_005, 5),
+        ("d", "left", "10만원미만", None, 7, 0),
+        ("e", "joined", None, "40만원이상", 0, 400_000),
+    ]
 
 
 def test_only_losing_the_source_of_a_figure_needs_a_recount(rows):
@@ -98,12 +121,20 @@ def test_corrections_in_any_order_and_through_crashes(land, dying_after, warehou
     deliver(2)
     with dying_after("order_ledger"):
         deliver(0)
+    with dying_after("tier_changes"):
+        deliver(3)
     with dying_after("live_customers"):
         deliver(3)
     deliver(1)
     expected = duckdb_over(sample_dir).sql(CUSTOMER_CORRECTIONS_MERGE).to_arrow_table()
     assert_same_rows(read_live_customers(warehouse), expected)
 
+    tiers = {}
+    for _, key, left, entered in tuples(warehouse["tier_changes"].read(), "batch", "cust_key", "from_tier", "to_tier"):
+        assert tiers.pop(key, None) == left
+        tiers |= {key: entered} if entered else {}
+    assert tiers == {row["cust_key"]: row["amount_tier"] for row in expected.to_pylist()}
+
 
 def test_a_day_closes_at_the_very_second_and_never_changes(spark, land, warehouse):
     def after(*orders):
@@ -133,6 +164,21 @@ def test_the_allowance_and_the_zone_set_the_closing_time(rows):
     assert [row.clock >= row.closes for row in clocked.collect()] == [False, True]
 
 
+def test_each_allowance_sets_aside_what_the_closing_would(rows):
+    fetches = ["2024-02-01", "2024-03-01 14:59:59.9", "2024-03-01 15:00", "2024-03-03 15:00", "2024-03-04 14:59"]
+    orders = rows(
+        "shop_orders",
+        *(order(seq, 2**seq, fetched=moment) for seq, moment in enumerate(fetches)),
+        order(5, 33, "2024-03-02", fetched="2024-03-03"),
+        order(6, 0, fetched="2025-01-01"),
+        order(7, on=None),
+    )
+    outcomes = tuples(allowance_outcomes(orders))
+    assert outcomes == [(0, 4, 61, 61 / 64, 2), (1, 2, 24, 24 / 64, 1), (3, 0, 0, 0, 0)]
+    for days, late_orders, *_ in outcomes:
+        assert clocked_orders(orders, timedelta(days)).where(F.col("clock") >= F.col("closes")).count() == late_orders
+
+
 def test_days_are_published_once_through_crashes(land, dying_after, warehouse, sample_dir):
     orders = pq.read_table(f"{sample_dir}/shop_orders.parquet").sort_by("fetched_at")
 
@@ -164,3 +210,45 @@ def test_the_reconciliation_equals_a_full_outer_join(spark, sample_dir):
     shop = Shop(spark, sample_dir)
     days = reconcile_feeds(shop.table("daily_runs"), day_orders(shop.table("shop_orders")))
     assert_same_rows(days, duckdb_over(sample_dir).sql(RECONCILED_FEEDS).to_arrow_table())
+
+
+def test_an_order_is_unreported_only_once_both_feeds_have_passed_its_deadline(spark, rows, land, warehouse):
+    all_runs, all_orders = [], []
+
+    def after(runs, orders):
+        all_runs.extend(runs)
+        all_orders.extend(orders)
+        feeds = land("daily_runs", runs), land("shop_orders", orders)
+        streaming.follow_rerun_alerts(*feeds, warehouse).awaitTermination()
+        return tuples(warehouse["unreported_orders"].read(), "seq", "delivered_late")
+
+    def in_batch():
+        arrived = arrived_orders(rows("shop_orders", *all_orders))
+        return [(seq, False) for (seq,) in tuples(overdue_orders(arrived, rows("daily_runs", *all_runs)), "seq")]
+
+    fetches = {1: "2024-03-02", 2: "2024-03-02 00:00:00.000001", 3: "2024-03-02 00:00:01", 4: "2024-03-20"}
+    assert after([], [order(seq, fetched=moment) for seq, moment in fetches.items()]) == [] == in_batch()
+    runs = [run(1, "2024-03-01", started="2024-03-02"), run(2, "2024-03-03", started="2024-03-04 00:00:02")]
+    # After a restart, the verdict that is due waits until both feeds have delivered again.
+    assert after(runs, []) == [] and in_batch() == [(2, False)]
+    assert after(runs[1:], [order(6, fetched="2024-03-20")]) == [(2, False)] == in_batch()
+    assert after([], [order(5, fetched="2024-03-01 04:00")]) == [(2, False), (5, True)]
+
+    waiting = spark.read.load(warehouse.progress_path("unreported_orders"), "statestore", joinSide="left")
+    assert tuples(waiting, "value.seq") == [(3,), (4,), (6,)]
+
+
+def test_rerun_alerts_with_either_feed_ahead_and_through_a_crash(land, dying_after, warehouse, sample_dir):
+    orders = pq.read_table(f"{sample_dir}/shop_orders.parquet").sort_by("fetched_at")
+    runs = pq.read_table(f"{sample_dir}/daily_runs.parquet").sort_by("started_at")
+
+    def deliver(new_runs, new_orders):
+        feeds = land("daily_runs", new_runs), land("shop_orders", new_orders)
+        streaming.follow_rerun_alerts(*feeds, warehouse).awaitTermination()
+
+    deliver(runs[:100], orders[:500])
+    with dying_after("unreported_orders"):
+        deliver([], orders[500:])
+    deliver(runs[100:], [])
+    expected = duckdb_over(sample_dir).sql(UNREPORTED_ORDER_DAYS).to_arrow_table()
+    assert_same_rows(stored_days_to_rerun(warehouse), expected)
