@@ -23,6 +23,7 @@ from storetally import (
     chat,
     chat_replies,
     competitors,
+    corrections,
     customer_analytics,
     customer_index,
     customers,
@@ -34,8 +35,10 @@ from storetally import (
     live_customers,
     open_questions,
     orders,
+    product_index,
     products,
     reports,
+    rerun_alerts,
     sales,
     sales_summaries,
     salvage,
@@ -78,6 +81,10 @@ JOB_MODULES = (
     salvage,
     customer_index,
     keyword_rules,
+    product_index,
+    corrections,
+    day_closing,
+    rerun_alerts,
 )
 
 
@@ -157,6 +164,7 @@ OPTIONS = {
     "--season": {"choices": [*SEASON_NAMES, *SEASON_NAMES.values()], "help": "one season (default: all)"},
     "--limit": {"type": int, "default": 20, "help": "length of the ranking (default: %(default)s)"},
     "--keywords": {"nargs": "+", "default": [""], "help": "pieces of product names (default: the whole range)"},
+    "--keyword-table": {"help": "Parquet table with a keyword column, in the place of --keywords"},
     # The order desk.
     "--tab": {"choices": STATUS_TABS, "help": "one status tab (default: all orders)"},
     "--max-pages": {"type": int, "help": "with --landing, only each crawl's first pages, which hold the newest orders"},
@@ -171,7 +179,8 @@ OPTIONS = {
     "--table": {"choices": list(STREAM_INPUTS), "help": "the table to keep current"},
     "--interval": {"help": "keep running with a batch this often, e.g. '5 minutes' (default: catch up and stop)"},
     "--files-per-batch": {"type": int, "default": 1_000, "help": "most files in one batch (default: %(default)s)"},
-    "--runs-landing": {"help": "for ad_shop_days, the folder in which the daily runs arrive"},
+    "--runs-landing": {"help": "the folder in which the daily runs arrive, for tables that follow two feeds"},
+    "--wait-hours": {"type": hours, "default": rerun_alerts.WAIT, "help": "how long an order waits for a daily run"},
     "--allowance-hours": {"type": hours, "default": day_closing.ALLOWANCE, "help": "how long an ended day stays open"},
     # Named queries and stored tables.
     "--name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -399,6 +408,30 @@ def sales_totals(spark: SparkSession, args: Namespace) -> dict:
     return sales_summaries.sales_totals(warehouse_of(spark, args), *period, args.products).first().asDict()
 
 
+@command("--warehouse", optional=["--from", "--to", "--year", "--season", "--limit", "--output"])
+def period_leaders(spark: SparkSession, args: Namespace) -> dict:
+    """Show or export the best sellers of every month, season and year within the limits, from the summaries."""
+    leaders = sales_summaries.period_leaders(_period_summaries(spark, args), args.limit)
+    return export_or_show(leaders.orderBy(F.desc("period"), "rank"), args)
+
+
+@command("--warehouse", optional=["--keywords", "--keyword-table", "--from", "--to", "--year", "--season", "--output"])
+def keyword_trends(spark: SparkSession, args: Namespace) -> dict:
+    """Show or export the monthly sales of any number of product keywords, from the summaries and a name index."""
+    if args.keyword_table:
+        keywords = spark.read.parquet(args.keyword_table)
+    else:
+        keywords = spark.tvf.explode(F.lit(args.keywords)).toDF("keyword")
+    index = product_index.ProductIndex.renew(warehouse_of(spark, args))
+    trends = product_index.keyword_trends(_period_summaries(spark, args), index, keywords)
+    return export_or_show(trends.orderBy("keyword", "yearmonth"), args)
+
+
+def _period_summaries(spark: SparkSession, args: Namespace) -> DataFrame:
+    summaries = warehouse_of(spark, args)["sales_summaries"]
+    return sales_summaries.read_period(summaries, args.first, args.last, args.year, args.season)
+
+
 @command("--warehouse", "--products", optional=["--year", "--season", "--output"])
 def product_seasons(spark: SparkSession, args: Namespace) -> dict:
     """Show or export some products' sales by year, season and option, reading only their part of the sales table."""
@@ -537,6 +570,13 @@ def list_days(spark: SparkSession, args: Namespace) -> dict:
     return export_or_show(day_closing.day_figures(warehouse_of(spark, args)).orderBy(F.desc("order_date")), args)
 
 
+@command("--warehouse", optional=["--output"])
+def list_reruns(spark: SparkSession, args: Namespace) -> dict:
+    """Show or export the days with orders that waited in vain for a run, as follow --table unreported_orders finds."""
+    days = rerun_alerts.stored_days_to_rerun(warehouse_of(spark, args))
+    return export_or_show(days.orderBy(F.desc("report_date")), args)
+
+
 @command("--output", one_of=["--input", "--warehouse"], optional=["--day", "--tz"])
 def write_reports(spark: SparkSession, args: Namespace) -> dict:
     """Write the HTML report of one day or all."""
@@ -615,16 +655,16 @@ def stage_orders(spark: SparkSession, args: Namespace) -> dict:
     return ingest.stage_orders(responses_of(spark, args), args.output)
 
 
-STREAM_OPTIONS = ("--input", "--runs-landing", "--interval", "--files-per-batch", "--allowance-hours", "--rules")
+STREAM_OPTIONS = ("--input", "--runs-landing", "--interval", "--files-per-batch", "--allowance-hours", "--rules", "--wait-hours")
 
 
 @command("--table", "--landing", "--warehouse", optional=[*STREAM_OPTIONS, "--tz", "--grain", "--buckets"])
 def follow(spark: SparkSession, args: Namespace) -> dict:
     """Keep a table current from arriving Parquet files. Chat tables also need --input for the allow-list."""
     allowed = runs = None
-    if args.table == "ad_shop_days":
+    if args.table in ("ad_shop_days", "unreported_orders"):
         if not args.runs_landing:
-            raise UsageError("following ad_shop_days needs --runs-landing besides the orders in --landing")
+            raise UsageError(f"following {args.table} needs --runs-landing besides the orders in --landing")
         runs = stream_files(spark, args.runs_landing, table_schema("daily_runs"), args.files_per_batch)
     if args.table.startswith("chat_"):
         if not args.input:
@@ -638,6 +678,7 @@ def follow(spark: SparkSession, args: Namespace) -> dict:
         "live_customers": lambda: streaming.follow_corrections(rows, *target, args.tz),
         "closed_days": lambda: streaming.follow_day_closing(rows, *target, args.allowance_hours, args.tz),
         "ad_shop_days": lambda: streaming.follow_reconciliation(runs, rows, *target, args.tz),
+        "unreported_orders": lambda: streaming.follow_rerun_alerts(runs, rows, *target, args.wait_hours, args.tz),
         "product_totals": lambda: streaming.follow_product_totals(rows, *target),
         "product_sales": lambda: streaming.follow_sales(rows, *target),
         "shipping_backlog": lambda: streaming.follow_shipping_backlog(rows, *target),

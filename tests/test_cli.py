@@ -140,6 +140,24 @@ def test_following_a_folder(cli, tmp_path, warehouse):
     assert warehouse["chat_intent_counts"].read().first().messages == 1
 
 
+def test_following_two_folders(cli, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "1")
+    for feed in ("shop_orders", "daily_runs"):
+        (tmp_path / feed).mkdir()
+        shutil.copy(tmp_path / "input" / f"{feed}.parquet", tmp_path / feed)
+    feeds = f"--landing {tmp_path / 'shop_orders'} --runs-landing {tmp_path / 'daily_runs'}"
+    cli(f"follow --table unreported_orders {feeds} --warehouse STORE --wait-hours 12")
+    assert exported(cli("list-reruns --warehouse STORE --output OUT"), "report_date") == []
+
+
+def test_answering_from_the_summaries(cli):
+    cli("import-sales --input IN --warehouse STORE")
+    cli("summarize-sales --warehouse STORE")
+    assert exported(cli("keyword-trends --warehouse STORE --keywords T_E cap --output OUT"), "keyword") == ["T_E"]
+    leaders = cli("period-leaders --warehouse STORE --year 2024 --output OUT")
+    assert exported(leaders, "period") == ["all", "2024-spring", "2024-03", "2024"]
+
+
 def test_named_queries(cli):
     assert cli("query --name customer_kpis --input IN")["columns"][0] == "customers"
     fresh = cli("query --name data_availability --input IN --set as_of=2024-03-04 --output OUT")

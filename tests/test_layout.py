@@ -9,9 +9,10 @@ from storetally.inputs import TABLE_FIELDS
 
 PACKAGE = Path(storetally.__file__).parent
 LAYERS = """
-    shared_sql columns bitmaps storage scaling markup inputs xlsx orders status_history sales products sales_summaries
-    ads analyses salvage competitors daily day_closing customers live_customers customer_index customer_analytics ingest
-    landed reports briefing chat keyword_rules chat_replies open_questions streaming cli __main__ llm
+    shared_sql columns bitmaps storage scaling gram_index markup inputs xlsx orders status_history sales products
+    sales_summaries product_index ads analyses salvage competitors daily day_closing rerun_alerts customers corrections
+    live_customers customer_index customer_analytics ingest landed reports briefing chat keyword_rules chat_replies
+    open_questions streaming cli __main__ llm
 """.split()
 
 
