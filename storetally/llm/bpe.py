@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from storetally.columns import or_empty
 from storetally.llm.corpus import count_floor, finish_step, passing_step, text_key, whole_text
-from storetally.llm.text_blocks import Ragged, whole_runs
+from storetally.llm.text_blocks import Ragged, in_blocks, whole_runs
 from storetally.llm.tokenizer_files import (
     encode_each,
     entry_bytes,
@@ -155,8 +155,9 @@ def _with_ids(docs: DataFrame, tokenizer: BpeTokenizer, frequent_bytes: int) ->
     # Each text meets the ids of its rare words, and travels there compressed.
     packed = texts.withColumn("text", _compressed("text"))
     met = packed.join(rare, [packed[name].eqNullSafe(rare[name]) for name in DOCUMENT], "left")
-    entries = F.arrays_zip(tokenizer.words(_expanded("text")).alias("word"), _placed("ids", "at").alias("ids"))
-    words = _by_position(met.select(packed["doc_id"], entries.alias("entries")), "entries")
+    met = _unpacked(met.select("text", packed["doc_id"], *(or_empty(name).alias(name) for name in ("ids", "at"))))
+    entries = F.arrays_zip(tokenizer.words(F.col("text")).alias("word"), "ids")
+    words = _by_position(met.select("doc_id", entries.alias("entries")), "entries")
     words, found = _join_each(words, [entry["word"] for entry in _items()], frequent)
     ids = F.concat(*(F.coalesce(ids, entry["ids"], F.array()) for ids, entry in zip(found, _items())))
     return words.select("document", "position", ids.alias("ids"))
@@ -239,34 +240,43 @@ def _flatten(ids: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
 
-def _placed(items: str, positions: str) -> Column:
-    """A list that has each item at its position, which ascend, and nulls in between."""
-
-    def place(items: pa.Array, positions: pa.Array) -> pa.Array:
-        at = Ragged.of_sizes(positions.flatten().to_numpy(), positions.value_lengths().to_numpy())
-        lengths = np.append(0, at.values + 1)[at.bounds[1:]] * (at.sizes > 0)
-        sources = Ragged.of_sizes(np.full(lengths.sum(), -1, np.int32), lengths)
-        sources.values[sources.bounds[at.owners] + at.values] = np.arange(len(at.values))
-        placed = items.flatten().take(pa.array(sources.values, mask=sources.values < 0))
-        return pa.ListArray.from_arrays(sources.bounds, placed)
-
-    return F.arrow_udf(place, "array<array<int>>")(or_empty(items), or_empty(positions))
+# --- Taking texts through the shuffle in which they meet their rare words ---------------------------------------------
 
 
 def _compressed(text: str) -> Column:
     """A text's length and Zstandard frame, which is far smaller than what a shuffle's own compression makes of it."""
 
     def compress(texts: pa.Array) -> pa.Array:
-        codec = pa.Codec("zstd", 1)
-        frames = (len(raw).to_bytes(LENGTH_BYTES) + codec.compress(raw, asbytes=True) for raw in texts.to_pylist())
+        codec, buffers = pa.Codec("zstd", 1), (value.as_buffer() for value in texts)
+        frames = (len(raw).to_bytes(LENGTH_BYTES) + codec.compress(raw, asbytes=True) for raw in buffers)
         return pa.array(frames, pa.binary())
 
     return F.arrow_udf(compress, "binary")(F.col(text).cast("binary"))
 
 
-def _expanded(frame: str) -> Column:
-    def expand(frames: pa.Array) -> pa.Array:
-        codec, parts = pa.Codec("zstd"), ((raw[LENGTH_BYTES:], raw[:LENGTH_BYTES]) for raw in frames.to_pylist())
-        return pa.array((codec.decompress(raw, int.from_bytes(size), asbytes=True) for raw, size in parts), pa.binary())
+def _unpacked(met: DataFrame) -> DataFrame:
+    """From a :func:`_compressed` text, ``doc_id``, and ``ids`` ``at`` some positions: the text and the ids in place.
 
-    return F.arrow_udf(expand, "binary")(frame).cast("string")
+    Both are many times larger than what arrives, so a task unpacks a block of rows at a time rather than a batch.
+    """
+    schema = met.select(F.col("text").cast("string"), "doc_id", "ids").schema.toNullable()
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            for frames, doc_ids, ids, positions in in_blocks(*batch.columns):
+                parts = ((raw[LENGTH_BYTES:], int.from_bytes(raw[:LENGTH_BYTES])) for raw in frames.to_pylist())
+                texts = pa.array((codec.decompress(*part, asbytes=True) for part in parts), pa.string())
+                yield pa.record_batch([texts, doc_ids, _placed(ids, positions)], schema.names)
+
+    return met.mapInArrow(unpack, schema)
+
+
+def _placed(items: pa.ListArray, positions: pa.ListArray) -> pa.ListArray:
+    """Lists that have each item at its position, which ascend, and nulls in between."""
+    at = Ragged.of_sizes(positions.flatten().to_numpy(), positions.value_lengths().to_numpy())
+    lengths = np.append(0, at.values + 1)[at.bounds[1:]] * (at.sizes > 0)
+    sources = Ragged.of_sizes(np.full(lengths.sum(), -1, np.int32), lengths)
+    sources.values[sources.bounds[at.owners] + at.values] = np.arange(len(at.values))
+    placed = items.flatten().take(pa.array(sources.values, mask=sources.values < 0))
+    return pa.ListArray.from_arrays(sources.bounds, placed)
