@@ -130,6 +130,28 @@ def summarize_alignments(
     return _aligned(docs, a, b, range_bytes, fan_in, _summarized, SUMMARY)
 
 
+def aligned_groups(aligned: DataFrame, a: Vocabulary) -> DataFrame:
+    """One row per group of :func:`align_tokens`, for carrying a mask or score from one side's tokens to the other's.
+
+    A row has its ``doc_id``, its ``group`` number from 0, the ``start`` and exclusive ``end`` of its bytes in the
+    text, and its ``a_ids`` and ``b_ids``. The leading space is not in the text, so a group of it alone is empty. Texts
+    without tokens give no rows, repeated rows give theirs again, other columns are not read, and nothing is shuffled.
+    """
+    token_lengths = pc.binary_length(a.token_bytes).to_numpy()
+    fields = "group long, start long, end long, a_ids array<int>, b_ids array<int>"
+    schema = _with_fields(aligned.select("doc_id"), fields)
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, (a_ids, b_ids, in_a, in_b) in zip(batch["doc_id"], _alignments(batch.columns[1:])):
+                sides = Ragged.of_sizes(a_ids, in_a), Ragged.of_sizes(b_ids, in_b)
+                cuts = np.append(0, np.cumsum(token_lengths[a_ids]) - 1)[sides[0].bounds]
+                spans = pa.repeat(doc_id, len(in_a)), np.arange(len(in_a)), cuts[:-1], cuts[1:]
+                yield pa.record_batch([*spans, *(side.to_arrow() for side in sides)], schema.names)
+
+    return aligned.select("doc_id", *IDS, *SIZES).mapInArrow(spell_out, schema)
+
+
 def _aligned(
     docs: DataFrame, a: Vocabulary, b: Vocabulary, range_bytes: int, fan_in: int, finish: Finish, fields: str
 ) -> DataFrame:

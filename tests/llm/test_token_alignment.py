@@ -15,6 +15,7 @@ from storetally.llm.token_alignment import (
     FRAGMENT,
     Vocabulary,
     align_tokens,
+    aligned_groups,
     compose,
     document_alignments,
     empty_fragment,
@@ -76,6 +77,20 @@ def test_any_ranges_and_tree_give_the_groups_of_the_whole_text(rows, range_bytes
     assert found == Counter((doc_id, *lists(groups_of(text))) for doc_id, text, *_ in records)
 
 
+def test_each_group_lies_at_its_own_bytes_of_the_text(rows):
+    records = [*tricky_rows(200), *UNFAITHFUL, *ODD_ROWS[:6], (9005, prose("long", 12_000))]
+    a, b = Vocabulary.read(A_FILE), Vocabulary.read(B_FILE)
+    aligned = with_clashes(align_tokens(rows(DOCS, *records), a, b))
+    groups, texts = aligned_groups(aligned, a).collect(), {doc_id: text for doc_id, text, *_ in records}
+
+    assert len(groups) == sum(len(groups_of(text)) for _, text, *_ in records)
+    for doc_id, number, start, end, a_ids, b_ids in groups:
+        spelled = b"".join(entry_bytes(tokenizers()[0].id_to_token(token)) for token in a_ids)
+        assert (a_ids, b_ids) == groups_of(texts[doc_id])[number]
+        assert texts[doc_id].encode()[start:end] == (spelled if number else spelled[1:])
+    assert aligned_groups(aligned.limit(0), a).isEmpty()
+
+
 def test_the_figures_of_sample_and_odd_documents(spark, sample_dir, tmp_path):
     sample = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
     records = [*zip(sample["doc_id"][:150], sample["text"]), *ODD_ROWS, *UNFAITHFUL]
