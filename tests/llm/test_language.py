@@ -1,10 +1,18 @@
 """Language mixtures. All languages and texts are made up."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storetally.llm.language import _estimate_shares, document_languages, fit_languages, identify_languages
+from storetally.llm.language import (
+    _estimate_shares,
+    _select_languages,
+    document_languages,
+    fit_languages,
+    identify_languages,
+)
 from tests.llm.texts import DOCS, LONG_TEXT, ODD_ROWS, SYLLABLES, prose, with_clashes
 from tests.support import arrow_table, tuples
 
@@ -42,6 +50,19 @@ def test_expectation_maximisation_finds_the_best_shares_of_a_grid():
     assert _estimate_shares(likelihoods, counts)[1][0] == pytest.approx(best, abs=0.003)
 
 
+@pytest.mark.parametrize("shares", [[1], [0.7, 0.3], [0.995, 0.005], [0.5, 0.3, 0.2], [0.4, 0.3, 0.2, 0.1]])
+def test_the_chosen_languages_are_the_best_of_all_subsets(shares):
+    chance, grams, penalty = np.random.default_rng(2), 5_000, 6
+    likelihoods = 0.99 * chance.dirichlet(np.full(400, 0.1), 6).T + 0.01 / 400
+    counts = chance.multinomial(grams, likelihoods[:, : len(shares)] @ shares).astype(float)
+
+    def penalised(subset: tuple[int, ...]) -> float:
+        return _estimate_shares(likelihoods[:, subset], counts)[0] - len(subset) * penalty * np.log(grams)
+
+    subsets = (subset for size in range(1, 7) for subset in combinations(range(6), size))
+    assert set(_select_languages(likelihoods, counts, penalty)[0]) == set(max(subsets, key=penalised))
+
+
 def test_odd_rows(rows, model):
     found = tuples(identify_languages(with_clashes(rows(DOCS, *ODD_ROWS)), model), "doc_id", "lang_pred", "score")
     assert model.languages == ("ka", "or", "да")
