@@ -1,7 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact and weigh.
 
 Every stage takes the documents that the one before it kept, and the folder with the ``labels`` and ``benchmark``
-tables. All columns pass through, whatever they are called, and no documents give no rows.
+tables. All columns pass through, whatever they are called, except that the last stage sets ``copy_no`` and
+``mix_source``. No documents give no rows.
 
     python corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER --weights '{"web": 3, "books": 1}'
 """
@@ -31,7 +32,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each class of near duplicates. All null and empty texts are one class."""
+    """Keep one row of each class of near duplicates: that with the lowest id, and of repeated rows just one.
+
+    All null and empty texts are one class, and long ones are compared whole.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -47,7 +51,10 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
-    """Leave out or repeat documents until sources have their weights. Texts without words go; repeated rows are one."""
+    """Leave out or repeat documents until the sources, null being one, have their weights.
+
+    Texts without words go, long ones are never cut, repeated rows are one document, and a fixed seed breaks ties.
+    """
     return mixed_corpus(docs, plan_mix(docs, weights))
 
 
