@@ -655,7 +655,15 @@ def stage_orders(spark: SparkSession, args: Namespace) -> dict:
     return ingest.stage_orders(responses_of(spark, args), args.output)
 
 
-STREAM_OPTIONS = ("--input", "--runs-landing", "--interval", "--files-per-batch", "--allowance-hours", "--rules", "--wait-hours")
+STREAM_OPTIONS = (
+    "--input",
+    "--runs-landing",
+    "--interval",
+    "--files-per-batch",
+    "--allowance-hours",
+    "--rules",
+    "--wait-hours",
+)
 
 
 @command("--table", "--landing", "--warehouse", optional=[*STREAM_OPTIONS, "--tz", "--grain", "--buckets"])
