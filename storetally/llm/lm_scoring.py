@@ -110,7 +110,7 @@ def fit_contrast(
         shards = shard_count(docs.sparkSession, 2 * (blocks.agg(F.sum("n_tokens")).first()[0] or 0))
         vocabulary = finish_step(_vocabulary(blocks, shards))
         keys = Keys(vocabulary.count() + RESERVED, 1 + in_halves)
-        counted = finish_step(_numbered(blocks, vocabulary))
+        counted = _numbered(blocks, vocabulary)
     with small_batches(docs.sparkSession), passing_step(_pair_counts(counted, keys, shards)) as counts:
         with passing_step(_word_statistics(counts, keys)) as words:
             losses = finish_step(_losses(counts, words, keys))
@@ -126,7 +126,7 @@ def score_contrast(docs: DataFrame, model: ContrastModel) -> DataFrame:
     Other columns are not read. No documents, no rows.
     """
     with small_batches(docs.sparkSession), passing_step(_blocks(docs)) as blocks:
-        return finish_step(_scores(finish_step(_numbered(blocks, model.vocabulary)), model))
+        return finish_step(_scores(_numbered(blocks, model.vocabulary), model))
 
 
 def score_counted(model: ContrastModel) -> DataFrame:
@@ -203,7 +203,10 @@ def _vocabulary(blocks: DataFrame, shards: int) -> DataFrame:
 
 
 def _numbered(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The blocks without their ``words``, and with the vocabulary's numbers as their ``tokens``."""
+    """Store the blocks without their ``words``, and with the vocabulary's numbers as their ``tokens``.
+
+    The answers are stored first, so that the lookup's shuffles are gone before the blocks go through theirs.
+    """
     shards = shard_count(blocks.sparkSession, vocabulary.count())
 
     def ask(block: pa.StructScalar) -> dict[str, pa.Array]:
@@ -220,11 +223,12 @@ def _numbered(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
                 yield others.append_column("tokens", pa.array([numbers[tokens].tobytes()]))
 
     found = look_up(_per_block(blocks.select("block", "words"), ask, QUESTIONS), vocabulary, shards)
-    # A block gets no more answers than it has words.
-    answers = found.groupBy("block").agg(F.collect_list(F.struct("place", "number")).alias("answers"))
     kept = blocks.select("block", "documents", "sizes", "parities", "tokens")
-    met = kept.join(answers.hint("merge"), "block", "left").withColumn("answers", F.coalesce("answers", F.array()))
-    return met.mapInArrow(renumber, kept.schema)
+    with passing_step(found) as stored:
+        # A block gets no more answers than it has words.
+        answers = stored.groupBy("block").agg(F.collect_list(F.struct("place", "number")).alias("answers"))
+        met = kept.join(answers.hint("merge"), "block", "left").withColumn("answers", F.coalesce("answers", F.array()))
+        return finish_step(met.mapInArrow(renumber, kept.schema))
 
 
 # --- From counts to losses --------------------------------------------------------------------------------------------
