@@ -98,6 +98,49 @@ def day_figures(warehouse: Warehouse) -> DataFrame:
     return together.groupBy("order_date").agg(F.max("closed").alias("closed"), *sums)
 
 
+# --- Booking the late orders ------------------------------------------------------------------------------------------
+
+
+def restatements(published: DataFrame, late: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+    """How the closed days would read with their late orders: a row for each day on which one of them got some.
+
+    A published day never changes, so its late orders are booked on the local day of their fetch, ``booked_on``. The
+    ``restated`` figures are the published ones plus all bookings so far, and the last ``revision`` equals the day's
+    true total. A day with nothing but late orders was published as 0. The calendar bounds all but the first sum.
+    """
+    booked = late.groupBy("order_date", local_date("fetched_at", tz).alias("booked_on")).agg(
+        F.count("*").alias("late_orders"), F.sum("amount").alias("late_revenue")
+    )
+    so_far = Window.partitionBy("order_date").orderBy("booked_on")
+    # One row per day, so safe to broadcast.
+    return booked.join(F.broadcast(published), "order_date", "left").select(
+        "order_date",
+        F.row_number().over(so_far).alias("revision"),
+        "booked_on",
+        or_zero("order_count").alias("published_orders"),
+        or_zero("revenue").alias("published_revenue"),
+        *LATE,
+        (or_zero("order_count") + F.sum("late_orders").over(so_far)).alias("restated_orders"),
+        (or_zero("revenue") + F.sum("late_revenue").over(so_far)).alias("restated_revenue"),
+    )
+
+
+def stored_restatements(warehouse: Warehouse, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+    """The :func:`restatements` of what the stream has published and set aside."""
+    return restatements(warehouse["closed_days"].read(), warehouse["late_orders"].read(), tz)
+
+
+def closed_day_restatements(
+    spark: SparkSession, data_dir: str, allowance_days: float = ALLOWANCE.days, tz: str = SHOP_TIME_ZONE
+) -> DataFrame:
+    """Book every late order on the day of its fetch, and restate its closed day's orders and revenue step by step."""
+    orders = spark.read.schema(table_schema("shop_orders")).parquet(f"{data_dir}/shop_orders.parquet")
+    clocked, in_time = clocked_orders(orders, timedelta(allowance_days), tz), F.col("clock") < F.col("closes")
+    timely = clocked.where(in_time).groupBy("order_date")
+    published = timely.agg(F.count("*").alias("order_count"), F.sum("amount").alias("revenue"))
+    return restatements(published, clocked.where(~in_time), tz)
+
+
 # --- Choosing the allowance -------------------------------------------------------------------------------------------
 
 
@@ -148,11 +191,26 @@ SELECT allowance_days, count(amount) AS late_orders, coalesce(sum(amount), 0)::B
 FROM (SELECT DISTINCT needed AS allowance_days FROM delayed) LEFT JOIN delayed ON needed > allowance_days
 GROUP BY allowance_days"""
 
-DAY_FIGURES = f"""
-WITH {DAY_ORDERS}, clocked AS (
+_CLOCKED = f"""{DAY_ORDERS}, clocked AS (
     SELECT *, epoch_us((report_date + 3)::TIMESTAMP - INTERVAL 9 HOUR) AS closes, epoch_us(fetched_at) >= closes AS late
     FROM day_orders
+)"""
+
+CLOSED_DAY_RESTATEMENTS = f"""
+WITH {_CLOCKED}, fetched AS (
+    SELECT *, (make_timestamp(epoch_us(fetched_at)) + INTERVAL 9 HOUR)::DATE AS fetched_on FROM clocked
 )
+SELECT report_date AS order_date, row_number() OVER (PARTITION BY report_date ORDER BY booked_on)::INT AS revision,
+    booked_on, count(*) FILTER (NOT late) AS published_orders,
+    coalesce(sum(amount) FILTER (NOT late), 0)::BIGINT AS published_revenue,
+    count(*) FILTER (fetched_on = booked_on) AS late_orders,
+    sum(amount) FILTER (fetched_on = booked_on)::BIGINT AS late_revenue,
+    count(*) AS restated_orders, sum(amount)::BIGINT AS restated_revenue
+FROM (SELECT DISTINCT report_date, fetched_on AS booked_on FROM fetched WHERE late) JOIN fetched USING (report_date)
+WHERE fetched_on <= booked_on GROUP BY report_date, booked_on"""
+
+DAY_FIGURES = f"""
+WITH {_CLOCKED}
 SELECT report_date AS order_date, min(closes) <= (SELECT epoch_us(max(fetched_at)) FROM shop_orders) AS closed,
     count(*) FILTER (NOT late) AS order_count, coalesce(sum(amount) FILTER (NOT late), 0)::BIGINT AS revenue,
     count(*) FILTER (late) AS late_orders, coalesce(sum(amount) FILTER (late), 0)::BIGINT AS late_revenue
