@@ -2,7 +2,8 @@
 
 Distinct counts do not add up, since an order may span products and days. So every order gets a number for good, and
 a summary holds the orders of one day and product as a bitmap. Uniting bitmaps counts each order once, for any set of
-days. Orders are numbered by day and product, which packs those of one summary into few words.
+days, and intersecting them gives the orders that two products share. Orders are numbered by day and product, which
+packs those of one summary into few words.
 """
 
 from collections.abc import Sequence
@@ -114,6 +115,37 @@ def period_leaders(summaries: DataFrame, limit: int = 10) -> DataFrame:
     return best.join(F.broadcast(overall), "period").withColumn("order_share", share)
 
 
+def leading_products(summaries: DataFrame, limit: int) -> list[str]:
+    """The names of the best sellers over all the given summaries."""
+    units = summaries.where(F.isnotnull("product")).groupBy("product").agg(*_sums())
+    return [row.product for row in units.orderBy(*best_first()).take(limit)]
+
+
+def attach_rates(summaries: DataFrame, anchors: Sequence[str]) -> DataFrame:
+    """For each of a few ``anchor`` products, every other ``product`` that shares an order with it in these summaries.
+
+    ``attach_rate`` is the share of the anchor's orders that hold the product too, and ``lift`` how many times likelier
+    that is than among all orders. Every count is exact. Only the anchors' words meet the others', so the work is that
+    of one pass per anchor, and a bulk order's word is split over several tasks.
+    """
+    bitmaps = materialize(summaries.where(F.isnotnull("word")).groupBy("product", "word").agg(united()))
+    sizes = materialize(bitmaps.groupBy("product").agg(set_size().alias("product_orders")))
+    is_anchor = F.col("product").isin([*anchors])
+
+    anchor_bitmaps = materialize(bitmaps.where(is_anchor).toDF("anchor", "word", "anchor_bits"))
+    met = join_lookup(bitmaps, anchor_bitmaps, ["word"], "product").where(F.col("product") != F.col("anchor"))
+    in_both = met.withColumn("bits", F.col("bits").bitwiseAND(F.col("anchor_bits"))).where(F.col("bits") != 0)
+    shared = in_both.groupBy("anchor", "product").agg(set_size().alias("shared_orders"))
+
+    # One row per anchor, so safe to broadcast.
+    anchor_sizes = F.broadcast(sizes.where(is_anchor).toDF("anchor", "anchor_orders"))
+    all_orders = sizes.where(F.isnull("product")).agg(F.max("product_orders")).scalar()
+    rate = F.col("shared_orders") / F.col("anchor_orders")
+    sized = shared.join(anchor_sizes, "anchor").join(sizes, "product")
+    counts = sized.select("anchor", "product", "shared_orders", "anchor_orders", "product_orders")
+    return counts.withColumns({"attach_rate": rate, "lift": rate * all_orders / F.col("product_orders")})
+
+
 def read_period(
     table: DatedTable,
     first: date | None = None,
@@ -185,6 +217,19 @@ def rollup_best_sellers(spark: SparkSession, data_dir: str, limit: int = 10) ->
     return period_leaders(warehouse["sales_summaries"].read(), limit)
 
 
+def rollup_attach_rates(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """Summarise the stored sales, and find from the summaries what each best seller's orders hold besides it.
+
+    One row per best seller and other product, with the lift that tells a true companion from one that sells anyway.
+    """
+    warehouse = Warehouse.temporary(spark)
+    stored_sales = spark.read.schema(table_schema("stored_sales")).parquet(f"{data_dir}/stored_sales.parquet")
+    overwrite_product_sales(stored_sales, warehouse)
+    renew_summaries(warehouse)
+    summaries = warehouse["sales_summaries"].read()
+    return attach_rates(summaries, leading_products(summaries, limit))
+
+
 def best_seller_seasons(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Store the sales clustered by date and product, and look up which options of the best sellers sold when.
 
@@ -217,6 +262,21 @@ SELECT period, row_number() OVER (PARTITION BY period ORDER BY total_qty DESC, p
 FROM totals JOIN (SELECT period, order_count AS period_orders FROM totals WHERE product IS NULL) USING (period)
 WHERE product IS NOT NULL QUALIFY rank <= 10"""
 
+ROLLUP_ATTACH_RATES = """
+WITH held AS (
+    SELECT order_no, product, count(*) OVER (PARTITION BY product) AS orders
+    FROM (SELECT DISTINCT order_no, product FROM stored_sales WHERE order_no IS NOT NULL)
+), shared AS (
+    SELECT a.product AS anchor, b.product, count(*) AS shared_orders, a.orders AS anchor_orders,
+        b.orders AS product_orders
+    FROM held a JOIN held b ON a.order_no = b.order_no AND a.product <> b.product
+    WHERE a.product IN (SELECT product FROM stored_sales GROUP BY product ORDER BY sum(qty) DESC, product LIMIT 10)
+    GROUP BY ALL
+)
+SELECT *, shared_orders / anchor_orders AS attach_rate,
+    attach_rate * (SELECT count(DISTINCT order_no) FROM held) / product_orders AS lift
+FROM shared"""
+
 BEST_SELLER_SEASONS = f"""
 SELECT product, year(order_date)::INT AS year, {SEASON} AS season, option_name, {_TOTALS}
 FROM stored_sales

@@ -1,12 +1,20 @@
 """Summaries count what the lines count, follow every refresh, and are read only in part."""
 
+from random import Random
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from storetally.sales import overwrite_product_sales, refresh_sales
-from storetally.sales_summaries import period_totals, product_seasons, renew_summaries, sales_totals
+from storetally.sales_summaries import (
+    attach_rates,
+    period_totals,
+    product_seasons,
+    read_period,
+    renew_summaries,
+    sales_totals,
+)
 from storetally.status_history import merge_statuses, statuses_as_of
 from storetally.storage import DatedTable, Warehouse
 from tests.records import day, item, line, oms_order
@@ -51,6 +59,26 @@ def test_an_order_counts_once_in_any_period_and_a_refresh_leaves_no_trace(spark,
     ]
 
 
+def test_shared_orders_equal_those_of_plain_sets(rows, warehouse, as_if_large):
+    chance, days = Random(4), ["2024-12-30", "2024-11-01", "2025-01-01", None]
+    numbers, products = [*map(str, range(300)), *["bulk"] * 150, "", None], ["", *"abcdefgh", *"a" * 4]
+    lines = [line(chance.choice(numbers), chance.choice(products), on=chance.choice(days)) for _ in range(2_000)]
+    overwrite_product_sales(rows("stored_sales", *lines, line("alone", "lonely")), warehouse)
+    renew_summaries(warehouse)
+
+    holders = {"lonely": {"alone"}}
+    for sold in lines:
+        if sold["order_no"] is not None and str(sold["order_date"]).startswith("2024"):
+            holders.setdefault(sold["product"], set()).add(sold["order_no"])
+    pairs = [(anchor, other, holders[anchor], holders[other]) for anchor in ("a", "") for other in holders]
+    expected = sorted((a, b, len(x & y), len(x), len(y)) for a, b, x, y in pairs if a != b and x & y)
+
+    found = tuples(attach_rates(read_period(warehouse["sales_summaries"], year=2024), ["a", "", "a", "lonely", "none"]))
+    assert [row[:5] for row in found] == expected
+    all_orders = len(set().union(*holders.values()))
+    assert [row[-1] for row in found] == pytest.approx([both * all_orders / x / y for *_, both, x, y in expected])
+
+
 def test_a_product_is_found_without_reading_most_of_the_table(spark, warehouse, configure):
     # Hadoop does not count the bytes of vectored reads.
     configure("parquet.hadoop.vectored.io.enabled", "false")
