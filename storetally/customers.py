@@ -100,8 +100,8 @@ def orderer_key() -> Column:
     return customer_key(strip("orderer.call"), strip("orderer.email"), strip("orderer.member_code"))
 
 
-def order_facts(orders: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
-    """Every order as a flat row with stripped contacts, its ``cust_key`` if it has one, and a ``paid`` flag."""
+def order_facts(orders: DataFrame, tz: str = SHOP_TIME_ZONE, *extra: Column) -> DataFrame:
+    """Every order as a flat row: stripped contacts, a ``paid`` flag, its ``cust_key`` if any, and ``extra`` columns."""
     return with_computed(orders, "cust_key", orderer_key()).select(
         "seq",
         "order_no",
@@ -110,6 +110,7 @@ def order_facts(orders: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
         epoch_to_local_date(F.col("order_time"), tz).alias("order_date"),
         is_paid().alias("paid"),
         "cust_key",
+        *extra,
     )
 
 
@@ -201,14 +202,14 @@ def count_paid_orders(orders: DataFrame) -> DataFrame:
 # --- Following edits to orders, so that each order counts once, in its latest version ---------------------------------
 
 
-def keyed_orders(orders: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+def keyed_orders(orders: DataFrame, tz: str = SHOP_TIME_ZONE, *extra: Column) -> DataFrame:
     """Every version of an order under its ``order_key``; ``cust_key`` is null unless it is paid.
 
     A row without an order number is an order of its own.
     """
     order_key = F.coalesce(render("no:{number}", number=non_blank("order_no")), render("seq:{seq}"))
     keys = {"order_key": order_key, "cust_key": F.when(F.col("paid"), F.col("cust_key"))}
-    return order_facts(orders, tz).withColumns(keys).drop("order_no", "paid")
+    return order_facts(orders, tz, *extra).withColumns(keys).drop("order_no", "paid")
 
 
 def order_versions(orders: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:

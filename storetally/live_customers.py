@@ -3,8 +3,9 @@
 A stream's state remembers each order's latest version. A newer version becomes up to two ledger entries: one that
 retracts the old version from its customer, and one that adds the new version to its own. Sums and counts follow from
 the entries alone. A customer's first contacts and extreme dates cannot be subtracted, so when a retracted version was
-the source of one, that customer is counted again from the ledger. Every move between spend tiers is logged, so that
-benefits can be granted and taken back as it happens.
+the source of one, that customer is counted again, from only those batches of the ledger that hold their entries. Every
+move between spend tiers is logged, so that benefits can be granted and taken back as it happens, and the ledger gives
+the table as it stood after any earlier batch.
 """
 
 from collections.abc import Iterator
@@ -13,14 +14,16 @@ from operator import or_
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from storetally.columns import SHOP_TIME_ZONE, or_blank, or_zero
-from storetally.customers import CONTACTS, amount_tier, count_tier, keyed_orders
-from storetally.scaling import join_lookup, narrowed
-from storetally.storage import Warehouse, temporary_table
+from storetally.columns import SHOP_TIME_ZONE, local_date, or_blank, or_zero
+from storetally.customers import CONTACTS, amount_tier, count_tier, customer_summary, keyed_orders
+from storetally.inputs import table_schema
+from storetally.scaling import join_lookup, latest_per_key, narrowed
+from storetally.shared_sql import AMOUNT_TIER, CUSTOMERS
+from storetally.storage import BatchedTable, Warehouse, temporary_table
 
 # --- From order versions to ledger entries ----------------------------------------------------------------------------
 
@@ -76,8 +79,9 @@ def order_changes(orders: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
 
 
 def standing_entries(ledger: DataFrame) -> DataFrame:
-    """The additions of a ledger that have not been retracted: one row per order that counts."""
-    return ledger.groupBy("order_key", *PURCHASE).agg(F.sum("sign").alias("sign")).where(F.col("sign") > 0)
+    """The additions of a ledger that have not been retracted: one row per order that counts, with its ``batch``."""
+    versions = ledger.groupBy("order_key", *PURCHASE).agg(F.sum("sign").alias("sign"), F.min("batch").alias("batch"))
+    return versions.where(F.col("sign") > 0)
 
 
 # --- From ledger entries to customers ---------------------------------------------------------------------------------
@@ -92,7 +96,8 @@ def updated_customers(entries: DataFrame, stored: DataFrame | None = None) -> Da
     """The stored rows of some customers after their ledger entries, in one aggregate that a hot key does not skew.
 
     Totals and tiers are always right. A row ``needs_recount`` if a contact or date came from a retracted version.
-    ``from_amount`` is the stored total, and null for a new customer.
+    ``from_amount`` is the stored total, and null for a new customer. ``batches`` says where in the ledger a recount
+    has to look; it has at most one number per batch, however many orders the customer has.
     """
     parts = entries.select(
         "cust_key",
@@ -102,9 +107,11 @@ def updated_customers(entries: DataFrame, stored: DataFrame | None = None) -> Da
         (F.col("sign") * F.col("amount")).alias("total_amount"),
         F.col("sign").cast("bigint").alias("order_count"),
         *(F.col("order_date").alias(name) for name in ("first_order", "last_order")),
+        "batch",
+        F.lit(None).cast("array<bigint>").alias("batches"),
     )
     if stored is not None:
-        parts = parts.union(stored.withColumn("origin", F.lit(STORED)).select(*parts.columns))
+        parts = parts.union(stored.withColumns({"origin": F.lit(STORED), "batch": F.lit(None)}).select(*parts.columns))
 
     def leader(name: str, rank: Column) -> Column:
         return F.min(F.when(rank.isNotNull(), F.struct(rank.alias("rank"), "origin", F.col(name).alias("value"))))
@@ -115,6 +122,7 @@ def updated_customers(entries: DataFrame, stored: DataFrame | None = None) -> Da
         *(leader(name, rank).alias(name) for name, rank in ranks.items()),
         *(F.sum(name).alias(name) for name in ("total_amount", "order_count")),
         F.sum(F.when(F.col("origin") == STORED, F.col("total_amount"))).alias("from_amount"),
+        F.sort_array(F.array_union(F.flatten(F.collect_list("batches")), F.collect_set("batch"))).alias("batches"),
     )
     lost_a_source = reduce(or_, (F.col(name)["origin"].eqNullSafe(RETRACTED) for name in ranks))
     return totals.select(
@@ -126,21 +134,35 @@ def updated_customers(entries: DataFrame, stored: DataFrame | None = None) -> Da
         amount_tier(F.col("total_amount")).alias("amount_tier"),
         count_tier(F.col("order_count")).alias("count_tier"),
         *(F.col(name)["rank"].alias(source) for name, source in CONTACT_SOURCES.items()),
+        "batches",
         (lost_a_source & (F.col("order_count") > 0)).alias("needs_recount"),
         "from_amount",
     )
 
 
-def tier_moves(updated: DataFrame) -> DataFrame:
+def recounted_customers(unsure: DataFrame, ledger: BatchedTable) -> DataFrame:
+    """Fresh :func:`updated_customers` for some of them, without opening a batch in which none of them has an entry."""
+    # One number per batch, as many as the ledger has folders at most.
+    batches = {batch for (batch,) in unsure.select(F.explode("batches")).distinct().collect()}
+    if not batches:
+        return unsure
+    keys = unsure.select("cust_key")
+    theirs = join_lookup(narrowed(ledger.read_batches(batches), keys), keys, ["cust_key"], "seq", "left_semi")
+    return updated_customers(standing_entries(theirs))
+
+
+def tier_moves(updated: DataFrame, *when: Column | str) -> DataFrame:
     """Those :func:`updated_customers` whose spend tier has changed, each as ``joined``, ``up``, ``down`` or ``left``.
 
-    Before joining, and after losing the last paid order, a customer has a null tier and an amount of 0.
+    Before joining, and after losing the last paid order, a customer has a null tier and an amount of 0. Each row starts
+    with the columns that say ``when`` it happened.
     """
     before, after = F.col("from_amount"), F.col("total_amount")
     from_tier = F.when(before.isNotNull(), amount_tier(before))
     to_tier = F.when(F.col("order_count") > 0, F.col("amount_tier"))
     move = F.when(before.isNull(), "joined").when(to_tier.isNull(), "left").when(after > before, "up").otherwise("down")
     return updated.where(~from_tier.eqNullSafe(to_tier)).select(
+        *when,
         "cust_key",
         move.alias("move"),
         from_tier.alias("from_tier"),
@@ -157,20 +179,97 @@ def apply_order_changes(changes: DataFrame, batch: int, warehouse: Warehouse) ->
     that is run again after a stop counts once. The customers are written last, since the moves start from them.
     """
     ledger, table = warehouse["order_ledger"], warehouse["live_customers"]
-    with temporary_table(changes) as entries:
-        ledger.append(entries.sortWithinPartitions("cust_key"), batch)
+    this_batch = F.lit(batch).cast("bigint").alias("batch")
+    with temporary_table(changes.select(this_batch, "*")) as entries:
+        ledger.append(entries, batch)
         if table.has_batch(batch):
             return
         with temporary_table(updated_customers(entries, table.matching(entries) if table.exists() else None)) as rows:
-            moves = tier_moves(rows).select(F.lit(batch).cast("bigint").alias("batch"), "*")
-            warehouse["tier_changes"].append(moves, batch)
-            unsure = rows.where(F.col("needs_recount")).select("cust_key")
-            theirs = join_lookup(narrowed(ledger.read(), unsure), unsure, ["cust_key"], "seq", "left_semi")
-            settled = rows.where(~F.col("needs_recount")).union(updated_customers(standing_entries(theirs)))
-            customers = settled.drop("needs_recount", "from_amount")
+            warehouse["tier_changes"].append(tier_moves(rows, this_batch), batch)
+            recounted = recounted_customers(rows.where(F.col("needs_recount")), ledger)
+            customers = rows.where(~F.col("needs_recount")).union(recounted).drop("needs_recount", "from_amount")
             table.upsert(customers, delete_when=F.col("order_count") == 0, batch=batch)
 
 
 def read_live_customers(warehouse: Warehouse) -> DataFrame:
     """The live table, with the columns of ``customer_summary``."""
-    return warehouse["live_customers"].read().drop(*CONTACT_SOURCES.values())
+    return warehouse["live_customers"].read().drop("batches", *CONTACT_SOURCES.values())
+
+
+def customers_as_of(warehouse: Warehouse, batch: int) -> DataFrame:
+    """The live table as it stood after a batch, such as one that ``tier_changes`` names, from the ledger up to there.
+
+    It needs no old version of the table, so it still works once those have been cleared.
+    """
+    return customer_summary(standing_entries(warehouse["order_ledger"].read_batches(range(batch + 1))))
+
+
+# --- The same moves for the history, without replaying it -------------------------------------------------------------
+
+
+def daily_entries(orders: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+    """The signed purchases that :func:`order_changes` would give if each local ``day`` of fetching were one batch.
+
+    An order's versions are first reduced to one per day, so the calendar bounds the window in which they meet.
+    """
+    versions = keyed_orders(orders, tz, local_date("fetched_at", tz).alias("day"))
+    purchase = F.struct("seq", "cust_key", "amount").alias("purchase")
+    daily = latest_per_key(versions.select("order_key", "day", purchase), ["order_key", "day"], "purchase.seq")
+
+    earlier_days = Window.partitionBy("order_key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    compared = daily.withColumn("known", F.max("purchase").over(earlier_days))
+    newer = compared.where(F.isnull("known") | (F.col("purchase.seq") > F.col("known.seq")))
+    signed = F.array(F.col("purchase").withField("sign", F.lit(1)), F.col("known").withField("sign", F.lit(-1)))
+    return newer.select("day", F.inline(signed)).where(F.isnotnull("cust_key"))
+
+
+def daily_tier_moves(entries: DataFrame) -> DataFrame:
+    """The :func:`tier_moves` from the end of one ``day`` to the end of the next, given :func:`daily_entries`.
+
+    A purchase that is refunded on its own day moves nobody. Tasks sum a customer's entries by day before they meet.
+    """
+    changes = entries.groupBy("cust_key", "day").agg(
+        F.sum(F.col("sign") * F.col("amount")).alias("amount"), F.sum("sign").alias("orders")
+    )
+    so_far = Window.partitionBy("cust_key").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {"total_amount": F.sum("amount").over(so_far), "order_count": F.sum("orders").over(so_far)}
+    from_amount = F.when(F.col("order_count") > F.col("orders"), F.col("total_amount") - F.col("amount"))
+    compared = {"from_amount": from_amount, "amount_tier": amount_tier(F.col("total_amount"))}
+    return tier_moves(changes.withColumns(running).withColumns(compared), "day")
+
+
+def customer_tier_changes(spark: SparkSession, data_dir: str, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+    """List each day on which a customer joined, left, or moved up or down a spend tier, refunds and edits included.
+
+    This is the log that the live table keeps, for the time before its stream was started.
+    """
+    orders = spark.read.schema(table_schema("shop_orders")).parquet(f"{data_dir}/shop_orders.parquet")
+    return daily_tier_moves(daily_entries(orders, tz))
+
+
+# --- The same result in DuckDB SQL, which the tests compare against ---------------------------------------------------
+
+CUSTOMER_TIER_CHANGES = f"""
+WITH {CUSTOMERS}, fetches AS (
+    SELECT seq, order_no, (make_timestamp(epoch_us(fetched_at)) + INTERVAL 9 HOUR)::DATE AS day FROM shop_orders
+), spells AS (
+    SELECT own.seq, cust_key, amount, own.day AS since, min(newer.day) AS until
+    FROM purchases JOIN fetches own USING (seq)
+    LEFT JOIN fetches newer ON newer.order_no = nullif(own.order_no, '') AND newer.seq > own.seq
+    GROUP BY ALL
+), totals AS (
+    SELECT cust_key, day, sum(amount) FILTER (since <= day AND coalesce(day < until, true))::BIGINT AS total
+    FROM (SELECT DISTINCT cust_key, unnest([since, until]) AS day FROM spells) JOIN spells USING (cust_key)
+    WHERE day IS NOT NULL GROUP BY ALL
+), tiers AS (
+    SELECT *, if(total IS NULL, NULL, {AMOUNT_TIER.format("total")}) AS tier FROM totals
+), steps AS (
+    SELECT day, cust_key, lag(tier) OVER days AS from_tier, tier AS to_tier,
+        coalesce(lag(total) OVER days, 0) AS from_amount, coalesce(total, 0) AS to_amount
+    FROM tiers WINDOW days AS (PARTITION BY cust_key ORDER BY day)
+)
+SELECT day, cust_key,
+    CASE WHEN from_tier IS NULL THEN 'joined' WHEN to_tier IS NULL THEN 'left'
+        WHEN to_amount > from_amount THEN 'up' ELSE 'down' END AS move,
+    from_tier, to_tier, from_amount, to_amount
+FROM steps WHERE from_tier IS DISTINCT FROM to_tier"""

@@ -4,7 +4,7 @@ import json
 import re
 import tempfile
 from bisect import bisect
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Container, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -14,7 +14,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -295,6 +295,24 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*map(self.versions.path, folders))
 
 
+class CalendarTable(StoredTable):
+    """A table with one row per day. The calendar bounds it whatever the data, so it needs no partitions."""
+
+    def __init__(self, spark: SparkSession, path: str, date_column: str):
+        super().__init__(spark, path)
+        self.date_column = date_column
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Put rows in the place of the stored ones of their days, in one query that computes them once."""
+        version = self.versions.current()
+        schema = _schema(version) if version.number else rows.schema
+        stored, new = self._scan(version.folders, schema), _conform(rows, schema)
+        both = stored.withColumn("_new", F.lit(False)).union(new.withColumn("_new", F.lit(True))).repartition(1)
+        marked = both.withColumn("_renewed", F.max("_new").over(Window.partitionBy(self.date_column)))
+        merged = marked.where(F.col("_new") == F.col("_renewed")).select(*schema.names)
+        self._publish(version, self._write(merged), schema)
+
+
 class PartitionedTable(StoredTable):
     """A table with one folder per partition. A change writes the partitions that it touches anew, and no others."""
 
@@ -390,6 +408,23 @@ class KeyedTable(PartitionedTable):
         return {name for (name,) in rows.select(self._partition()).distinct().collect()}
 
 
+class BatchedTable(PartitionedTable):
+    """A table that a stream only adds to, with a folder per ``batch``, sorted by the column that it is searched by."""
+
+    def __init__(self, spark: SparkSession, path: str, looked_up_by: str):
+        super().__init__(spark, path)
+        self.clustered_by = [looked_up_by]
+
+    def read_batches(self, batches: Container[int]) -> DataFrame:
+        """The rows of some batches, without opening the others."""
+        version = self.versions.require_current()
+        wanted = {name for name in map(_partition_of, version.folders) if int(name) in batches}
+        return self._scan_partitions(version, wanted)
+
+    def _partition(self) -> Column:
+        return F.col("batch").cast("string")
+
+
 class DatedTable(PartitionedTable):
     """A table with a folder per ``day`` or per ``month``, as ``grain`` says, and one for the rows without a date.
 
@@ -477,7 +512,6 @@ def _partition_of(folder: str) -> str:
 
 # The tables that are upserted, with their keys.
 KEYED_TABLES = {
-    "ad_shop_days": ["report_date"],
     "briefing_analysis": ["report_date"],
     "campaign_crawls": ["report_date"],
     "campaign_runs": ["report_date"],
@@ -486,7 +520,6 @@ KEYED_TABLES = {
     "competitor_analysis": ["report_date", "brand"],
     "competitor_runs": ["report_date"],
     "customer_summary": ["cust_key"],
-    "daily_shop_stats": ["order_date"],
     "daily_stats": ["report_date"],
     "landed_accounts": ["report_date"],
     "landed_shop_days": ["report_date", "crawl_id"],
@@ -511,6 +544,10 @@ DATED_TABLES = {
 }
 LOOKED_UP_BY = {"product_sales": "product", "sales_summaries": "product"}
 
+# The tables that streams keep with a row per day, and with a folder per batch, and the column that each is keyed by.
+CALENDAR_TABLES = {"ad_shop_days": "report_date", "daily_shop_stats": "order_date"}
+BATCHED_TABLES = {"order_ledger": "cust_key"}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -536,6 +573,10 @@ class Warehouse:
             return KeyedTable(self.spark, path, KEYED_TABLES[name], self.buckets)
         if name in DATED_TABLES:
             return DatedTable(self.spark, path, DATED_TABLES[name], self.grain, LOOKED_UP_BY.get(name))
+        if name in CALENDAR_TABLES:
+            return CalendarTable(self.spark, path, CALENDAR_TABLES[name])
+        if name in BATCHED_TABLES:
+            return BatchedTable(self.spark, path, BATCHED_TABLES[name])
         return StoredTable(self.spark, path)
 
     def progress_path(self, stream: str) -> str:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current as rows arrive."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
 
@@ -21,7 +21,7 @@ from storetally.orders import order_states
 from storetally.products import running_product_totals
 from storetally.rerun_alerts import WAIT, alert_events, arrived_orders, store_alerts
 from storetally.sales import refresh_sales
-from storetally.storage import Warehouse
+from storetally.storage import Folder, Warehouse
 
 # --- Writing a stream's batches into warehouse tables -----------------------------------------------------------------
 
@@ -31,6 +31,25 @@ DISK_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+SETTINGS_FILE = "first_start.json"
+
+
+class SettingsChanged(ValueError):
+    """A stream was to resume under other settings than those that its state was built with."""
+
+
+def hold_settings(warehouse: Warehouse, stream: str, **settings: object) -> None:
+    """Record what a stream's state depends on at its first start, and raise ``SettingsChanged`` if it later differs.
+
+    Spark notices only a state of another shape. Under a longer allowance it would reopen days that are published, and
+    under another time zone add up orders of two different calendars.
+    """
+    folder = Folder(warehouse.spark, warehouse.progress_path(stream)).sibling(".settings")
+    given = {name: str(value) for name, value in settings.items()}
+    if not folder.exists(SETTINGS_FILE):
+        folder.create_json(SETTINGS_FILE, given)
+    elif (first := folder.read_json(SETTINGS_FILE)) != given:
+        raise SettingsChanged(f"{stream} was started with {first}; follow it into a new warehouse to use {given}")
 
 
 def for_each_batch(
@@ -57,23 +76,24 @@ def for_each_batch(
 
 
 def upsert_changes(
-    totals: DataFrame,
-    warehouse: Warehouse,
-    table: str,
-    interval: str | None,
-    delete_when: Column | None = None,
-    state_grows: bool = True,
+    totals: DataFrame, warehouse: Warehouse, table: str, interval: str | None, delete_when: Column | None = None
 ) -> StreamingQuery:
     """Upsert the groups of a streaming aggregate that each batch changes.
 
-    The rows carry whole totals rather than increments, so repeating a batch does no harm. State that grows with the
-    data is kept in RocksDB rather than on the heap, unless the session has chosen a state store itself.
+    The rows carry whole totals rather than increments, so repeating a batch does no harm. The state grows with the
+    data, so it is kept in RocksDB rather than on the heap, unless the session has chosen a state store itself.
     """
     target = warehouse[table]
-    with _state_on_disk(totals.sparkSession) if state_grows else nullcontext():
+    with _state_on_disk(totals.sparkSession):
         return for_each_batch(totals, warehouse, table, lambda batch, _: target.upsert(batch, delete_when), interval)
 
 
+def upsert_days(days: DataFrame, warehouse: Warehouse, table: str, interval: str | None) -> StreamingQuery:
+    """Like :func:`upsert_changes` for an aggregate with one row per day, whose state is small enough for the heap."""
+    target = warehouse[table]
+    return for_each_batch(days, warehouse, table, lambda batch, _: target.upsert(batch), interval)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need to hold only until then."""
@@ -112,7 +132,8 @@ def follow_daily_shop_stats(
 ) -> StreamingQuery:
     """Keep ``daily_shop_stats`` current from a stream of storefront orders. Its state is only a row per day."""
     days = totals_per_day(day_orders(orders, tz))
-    return upsert_changes(days, warehouse, "daily_shop_stats", interval, state_grows=False)
+    hold_settings(warehouse, "daily_shop_stats", tz=tz)
+    return upsert_days(days, warehouse, "daily_shop_stats", interval)
 
 
 def follow_customers(
@@ -120,6 +141,7 @@ def follow_customers(
 ) -> StreamingQuery:
     """Keep ``customer_summary`` current from a stream of all storefront orders."""
     summary = customer_summary(purchases(orders, tz))
+    hold_settings(warehouse, "customer_summary", tz=tz)
     return upsert_changes(summary, warehouse, "customer_summary", interval)
 
 
@@ -128,6 +150,7 @@ def follow_corrections(
 ) -> StreamingQuery:
     """Keep ``live_customers`` right from a stream of order versions, so that each order counts once, as last edited."""
     store = partial(apply_order_changes, warehouse=warehouse)
+    hold_settings(warehouse, "live_customers", tz=tz)
     with _state_on_disk(orders.sparkSession):
         return for_each_batch(order_changes(orders, tz), warehouse, "live_customers", store, interval)
 
@@ -141,6 +164,7 @@ def follow_day_closing(
 ) -> StreamingQuery:
     """Publish each day to ``closed_days`` once its allowance has passed, and put later rows in ``late_orders``."""
     events, store = closing_events(clocked_orders(orders, allowance, tz)), partial(store_closings, warehouse=warehouse)
+    hold_settings(warehouse, "closed_days", allowance=allowance, tz=tz)
     return for_each_batch(events, warehouse, "closed_days", store, interval, mode="append")
 
 
@@ -149,7 +173,8 @@ def follow_reconciliation(
 ) -> StreamingQuery:
     """Keep ``ad_shop_days`` current from a stream of daily runs and one of orders. Neither waits for the other."""
     days = reconcile_feeds(runs, day_orders(orders, tz))
-    return upsert_changes(days, warehouse, "ad_shop_days", interval, state_grows=False)
+    hold_settings(warehouse, "ad_shop_days", tz=tz)
+    return upsert_days(days, warehouse, "ad_shop_days", interval)
 
 
 def follow_rerun_alerts(
@@ -162,6 +187,7 @@ def follow_rerun_alerts(
 ) -> StreamingQuery:
     """Join a stream of orders to one of daily runs, and list in ``unreported_orders`` those that waited in vain."""
     events, store = alert_events(arrived_orders(orders, tz), runs, wait), partial(store_alerts, warehouse=warehouse)
+    hold_settings(warehouse, "unreported_orders", wait=wait, tz=tz)
     with _state_on_disk(orders.sparkSession):
         return for_each_batch(events, warehouse, "unreported_orders", store, interval, mode="append")
 
@@ -194,6 +220,7 @@ def follow_chat_intents(
     rules: IntentRules = INTENT_RULES,
 ) -> StreamingQuery:
     """Keep ``chat_intent_counts`` current from a stream of chat requests, counting each message once."""
+    hold_settings(warehouse, "chat_intent_counts", tz=tz)
     return upsert_changes(intent_counts(messages, allowed_users, rules, tz), warehouse, "chat_intent_counts", interval)
 
 

@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from datetime import timedelta
 from itertools import count
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,11 +13,19 @@ from pyspark.sql import functions as F
 from storetally import streaming
 from storetally.customers import CUSTOMER_CORRECTIONS_MERGE
 from storetally.daily import RECONCILED_FEEDS, day_orders, reconcile_feeds
-from storetally.day_closing import DAY_FIGURES, allowance_outcomes, clocked_orders, day_figures
+from storetally.day_closing import DAY_FIGURES, allowance_outcomes, clocked_orders, day_figures, stored_restatements
 from storetally.inputs import stream_files, table_schema
-from storetally.live_customers import PURCHASE, read_live_customers, tier_moves, updated_customers
+from storetally.live_customers import (
+    PURCHASE,
+    customers_as_of,
+    daily_entries,
+    daily_tier_moves,
+    read_live_customers,
+    tier_moves,
+    updated_customers,
+)
 from storetally.rerun_alerts import UNREPORTED_ORDER_DAYS, arrived_orders, overdue_orders, stored_days_to_rerun
-from storetally.storage import Versions
+from storetally.storage import BatchedTable, Versions
 from tests.records import ad, day, order, run
 from tests.shop import Shop
 from tests.support import arrow_table, assert_same_rows, duckdb_over, tuples
@@ -49,8 +58,8 @@ def dying_after(monkeypatch):
             if versions.root.endswith(table):
                 raise InterruptedError
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-            patch.setattr(Versions, "publish", publish_and_die)
+        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="InterruptedError"):
+            patched.setattr(Versions, "publish", publish_and_die)
             yield
 
     return crash
@@ -79,10 +88,40 @@ def test_edits_leave_no_trace_of_the_versions_that_they_replace(land, warehouse)
     ]
 
 
+def test_the_ledger_is_read_in_part_and_gives_every_earlier_table(rows, land, warehouse):
+    days = [
+        [order(1, 90_000, no="a", call="1", name="First"), order(2, 5, no="b", call="1", name="Second")],
+        [order(10, 7, no="c", call="2"), order(11, 500_000, no="d", call="2"), order(12, 0, no="d", call="2")],
+        [order(20, 0, no="b", call="1"), order(21, 20_000, no="e", call="1", name="Third"), order(9, 1, no="c")],
+        [order(30, 0, no="a", call="1")],
+    ]
+    for number, orders in enumerate(days, 1):
+        for record in orders:
+            record["fetched_at"] += timedelta(number)
+
+    tables = []
+    with patch.object(BatchedTable, "read_batches", autospec=True, side_effect=BatchedTable.read_batches) as read:
+        for orders in days:
+            streaming.follow_corrections(land("shop_orders", orders), warehouse).awaitTermination()
+            tables.append(read_live_customers(warehouse).toArrow())
+    ledger, batches = read.call_args.args
+    assert batches == {0, 2, 3} and not any("folder=1" in path for path in ledger.read_batches(batches).inputFiles())
+    stored = warehouse["live_customers"].read()
+    assert tuples(stored, "name", "total_amount", "batches") == [("", 7, [1]), ("Third", 20_000, [2])]
+    for batch, table in enumerate(tables):
+        assert_same_rows(customers_as_of(warehouse, batch), table)
+
+    moves = tuples(warehouse["tier_changes"].read())
+    logged = [(day("2024-01-02") + timedelta(batch), *move) for batch, *move in moves]
+    assert tuples(daily_tier_moves(daily_entries(rows("shop_orders", *sum(days, []))))) == logged
+    assert [move for _, _, move, *_ in logged] == ["joined", "joined", "up", "down"]
+
+
 def test_only_crossing_a_limit_is_a_move_between_tiers(rows):
     def entries(*listed):
         fields = ", ".join(f"{name}: {kind}" for name, kind in {"sign": "int", **PURCHASE}.items())
-        return rows(fields, *({"sign": sign, "cust_key": key, "amount": amount} for sign, key, amount in listed))
+        records = ({"sign": sign, "cust_key": key, "amount": amount} for sign, key, amount in listed)
+        return rows(f"{fields}, batch: bigint", *records)
 
     stored = updated_customers(entries((1, "a", 99_999), (1, "b", 100_000), (1, "b", 5), (1, "c", 1), (1, "d", 7)))
     changes = entries((1, "a", 1), (-1, "b", 100_000), (1, "c", 99_998), (-1, "d", 7), (1, "e", 400_000))
@@ -97,7 +136,8 @@ def test_only_crossing_a_limit_is_a_move_between_tiers(rows):
 def test_only_losing_the_source_of_a_figure_needs_a_recount(rows):
     def entries(*listed):
         fields = ", ".join(f"{name}: {kind}" for name, kind in {"sign": "int", **PURCHASE}.items())
-        return rows(fields, *((sign, key, seq, "Kim", "", "", "", 10, day(on)) for sign, key, seq, on in listed))
+        records = ((sign, key, seq, "Kim", "", "", "", 10, day(on), 0) for sign, key, seq, on in listed)
+        return rows(f"{fields}, batch: bigint", *records)
 
     stored = updated_customers(entries(*((1, key, seq, f"2024-03-0{seq}") for key in "abcd" for seq in (1, 2, 3))))
     changes = entries(
@@ -156,6 +196,23 @@ def test_a_day_closes_at_the_very_second_and_never_changes(spark, land, warehous
     assert tuples(warehouse["closed_days"].read()) == [(day("2024-03-01"), 2, 120)]
     assert tuples(warehouse["late_orders"].read(), "seq", "delivered_late") == [(5, False), (6, True), (7, False)]
     assert spark.read.format("statestore").load(warehouse.progress_path("closed_days")).count() == 1
+    assert tuples(stored_restatements(warehouse)) == [
+        (day("2024-01-01"), 1, day("2024-03-04"), 0, 0, 1, 9, 1, 9),
+        (day("2024-03-01"), 1, day("2024-03-02"), 2, 120, 1, 1, 3, 121),
+        (day("2024-03-01"), 2, day("2024-03-04"), 2, 120, 1, 7, 4, 128),
+    ]
+
+
+def test_other_settings_cannot_reopen_a_published_day(land, warehouse):
+    def follow(*orders, **settings):
+        streaming.follow_day_closing(land("shop_orders", list(orders)), warehouse, **settings).awaitTermination()
+
+    follow(order(1, 100, fetched="2024-03-01 04:00"), order(2, 0, fetched="2024-03-05"))
+    for changed in ({"allowance": timedelta(days=9)}, {"tz": "UTC"}):
+        with pytest.raises(streaming.SettingsChanged, match="2 days"):
+            follow(**changed)
+    follow(order(3, 5, fetched="2024-03-06"), order(4, 0, fetched="2024-04-01"), allowance=timedelta(hours=48))
+    assert tuples(warehouse["closed_days"].read()) == [(day("2024-03-01"), 1, 100)]
 
 
 def test_the_allowance_and_the_zone_set_the_closing_time(rows):
