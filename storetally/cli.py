@@ -57,7 +57,7 @@ from storetally.orders import STATUS_TABS
 from storetally.products import SEASON_NAMES
 from storetally.sales import NoExports, read_csv_exports, read_workbook_files
 from storetally.storage import DEFAULT_BUCKETS, DEFAULT_LEASE, AlreadyRunning, Warehouse, write_json
-from storetally.streaming import STREAM_INPUTS
+from storetally.streaming import STREAM_INPUTS, SettingsChanged
 
 JOB_MODULES = (
     orders,
@@ -83,6 +83,7 @@ JOB_MODULES = (
     keyword_rules,
     product_index,
     corrections,
+    live_customers,
     day_closing,
     rerun_alerts,
 )
@@ -152,6 +153,7 @@ OPTIONS = {
     "--sort-by": {"choices": SORTABLE, "help": "the column to sort by (default: the view's figure)"},
     "--ascending": {"action": "store_true", "help": "lowest first"},
     "--live": {"action": "store_true", "help": "use the table that follow --table live_customers keeps"},
+    "--as-of-batch": {"type": int, "help": "use that table as it stood after one batch of its stream"},
     "--searches": {"help": "Parquet table with a search_text column"},
     "--texts": {"nargs": "+", "help": "pieces of names, emails or phones"},
     "--totals": {"action": "store_true", "help": "one row per search instead of one per match"},
@@ -269,10 +271,12 @@ def export_or_show(rows: DataFrame, args: Namespace) -> dict:
 
 # --- Customers --------------------------------------------------------------------------------------------------------
 
-SEARCH_OPTIONS = ("--view", "--tier", "--search", "--live")
+SEARCH_OPTIONS = ("--view", "--tier", "--search", "--live", "--as-of-batch")
 
 
 def _stored_customers(spark: SparkSession, args: Namespace) -> DataFrame:
+    if getattr(args, "as_of_batch", None) is not None:
+        return live_customers.customers_as_of(warehouse_of(spark, args), args.as_of_batch)
     if getattr(args, "live", False):
         return live_customers.read_live_customers(warehouse_of(spark, args))
     return warehouse_of(spark, args)["customer_summary"].read()
@@ -312,7 +316,7 @@ def list_customers(spark: SparkSession, args: Namespace) -> dict:
 def index_customers(spark: SparkSession, args: Namespace) -> dict:
     """Build the search index of the stored customers."""
     index = customer_index.CustomerIndex.build(_stored_customers(spark, args), warehouse_of(spark, args))
-    return {"customers": index.customers.count(), "grams": index.grams.count()}
+    return {"customers": index.entries.count(), "grams": index.grams.count()}
 
 
 @command("--warehouse", one_of=["--searches", "--texts"], optional=["--totals", "--output"])
@@ -427,6 +431,15 @@ def keyword_trends(spark: SparkSession, args: Namespace) -> dict:
     return export_or_show(trends.orderBy("keyword", "yearmonth"), args)
 
 
+@command("--warehouse", optional=["--products", "--limit", "--from", "--to", "--year", "--season", "--output"])
+def attach_rates(spark: SparkSession, args: Namespace) -> dict:
+    """Show or export what else the orders of some products, by default the best sellers, hold within the limits."""
+    summaries = _period_summaries(spark, args)
+    anchors = args.products or sales_summaries.leading_products(summaries, args.limit)
+    rates = sales_summaries.attach_rates(summaries, anchors)
+    return export_or_show(rates.orderBy("anchor", F.desc("shared_orders"), "product"), args)
+
+
 def _period_summaries(spark: SparkSession, args: Namespace) -> DataFrame:
     summaries = warehouse_of(spark, args)["sales_summaries"]
     return sales_summaries.read_period(summaries, args.first, args.last, args.year, args.season)
@@ -570,6 +583,13 @@ def list_days(spark: SparkSession, args: Namespace) -> dict:
     return export_or_show(day_closing.day_figures(warehouse_of(spark, args)).orderBy(F.desc("order_date")), args)
 
 
+@command("--warehouse", optional=["--tz", "--output"])
+def list_restatements(spark: SparkSession, args: Namespace) -> dict:
+    """Show or export the late orders by the day on which they are booked, and their closed days' restated figures."""
+    restated = day_closing.stored_restatements(warehouse_of(spark, args), args.tz)
+    return export_or_show(restated.orderBy(F.desc("booked_on"), "order_date"), args)
+
+
 @command("--warehouse", optional=["--output"])
 def list_reruns(spark: SparkSession, args: Namespace) -> dict:
     """Show or export the days with orders that waited in vain for a run, as follow --table unreported_orders finds."""
@@ -731,7 +751,7 @@ def query(spark: SparkSession, args: Namespace) -> dict:
 COMMANDS = [member for member in list(globals().values()) if isinstance(member, Command)]
 
 # Failures that the message alone explains; any other ends with its traceback.
-EXPECTED_FAILURES = (AlreadyRunning, FileExistsError, FileNotFoundError, NoExports, NoRun, UsageError)
+EXPECTED_FAILURES = (AlreadyRunning, FileExistsError, FileNotFoundError, NoExports, NoRun, SettingsChanged, UsageError)
 
 
 def build_parser() -> ArgumentParser:

@@ -8,10 +8,11 @@ from pathlib import Path
 
 import pytest
 
-from storetally.cli import main
+from storetally.cli import COMMANDS, main
 from storetally.columns import SHOP_TIME_ZONE, time_zone
 from storetally.ingest import land_pages
-from tests.records import ad, item, line, message, oms_order, order, page, run, shop_body
+from tests.records import ad, item, line, message, oms_order, order, page, reply, run, shop_body
+from tests.support import write_tables
 
 
 @pytest.fixture
@@ -53,6 +54,13 @@ def test_customer_commands(cli):
     assert cli("merge-corrections --input IN --warehouse STORE") == {"customers": 1}
 
 
+def test_looking_customers_up(cli):
+    cli("rebuild-customers --input IN --warehouse STORE")
+    assert cli("index-customers --warehouse STORE") == {"customers": 2, "grams": 2}
+    assert exported(cli("look-up-customers --warehouse STORE --texts 2 9 --output OUT"), "phone") == ["2"]
+    assert exported(cli("look-up-customers --warehouse STORE --texts 9 --totals --output OUT"), "hits") == [0]
+
+
 def test_page_commands(cli):
     assert cli("ingest-pages --feed shop --input IN --warehouse STORE") == {"rows": 1, "quarantined": 0}
     assert cli("update-customers --input IN --warehouse STORE --lease-hours 0.5")["total_amount"] == 1_000
@@ -88,6 +96,11 @@ def test_order_commands(cli):
     assert cli("export-picking-list --input IN --output OUT")["orders"] == 2
 
 
+def test_status_commands(cli):
+    assert cli("merge-statuses --input IN --warehouse STORE") == {"spells": 2}
+    assert sorted(exported(cli("list-statuses --warehouse STORE --extract 1 --output OUT"), "order_no")) == ["a", "b"]
+
+
 def test_the_order_desk_on_landed_responses(cli, rows, tmp_path):
     def response(number: int) -> dict:
         sections = [{"orderSectionItemList": [{"prodName": "tee"}]}]
@@ -133,6 +146,32 @@ def test_chat_commands(cli, tmp_path, warehouse):
     assert "1. tee 2개" in backlog["reply"] and "2. cap (1개" in ranking["reply"] and "적어 주세요" in blank["reply"]
 
 
+def test_keyword_tables_and_models(cli, rows, tmp_path):
+    rows("keyword: string, priority: int, label: string", ("매출", 1, "money")).write.parquet(f"{tmp_path}/rules")
+    assert exported(cli(f"label-chat --input IN --rule-table {tmp_path}/rules --output OUT"), "label") == ["money"]
+
+    cut_off = reply(1, "2024-03-01", '{"overall_assessment": "good", "weekly_tr')
+    write_tables(tmp_path / "input", {"model_replies": [cut_off], "chat_messages": [message(7, "안녕")]})
+    assert cli("salvage-commentary --input IN --warehouse STORE") == {"salvaged": 1}
+    answers = cli("answer-open-questions --input IN --warehouse STORE --model string:capwords --output OUT")
+    assert exported(answers, "message_id") == [7]
+
+
+def test_following_edits_and_late_orders(cli, tmp_path, configure, capsys):
+    configure("spark.sql.shuffle.partitions", "1")
+    arrived = [order(1, call="1", fetched="2024-03-01"), order(2, 30, call="2", fetched="2024-03-09")]
+    landing = write_tables(tmp_path / "landing", {"shop_orders": arrived})
+    cli(f"follow --table live_customers --landing {landing} --warehouse STORE")
+    assert exported(cli("list-customers --warehouse STORE --as-of-batch 0 --output OUT"), "phone") == ["1", "2"]
+
+    closing = f"follow --table closed_days --landing {landing} --warehouse {tmp_path / 'warehouse'}"
+    cli(closing)
+    assert exported(cli("list-days --warehouse STORE --output OUT"), "late_revenue") == [30]
+    assert exported(cli("list-restatements --warehouse STORE --output OUT"), "restated_revenue") == [1_030]
+    assert main([*closing.split(), "--allowance-hours", "720"]) == 1
+    assert "storetally: closed_days was started with" in capsys.readouterr().err
+
+
 def test_following_a_folder(cli, tmp_path, warehouse):
     (tmp_path / "landing").mkdir()
     shutil.copy(tmp_path / "input" / "chat_messages.parquet", tmp_path / "landing")
@@ -158,6 +197,20 @@ def test_answering_from_the_summaries(cli):
     assert exported(leaders, "period") == ["all", "2024-spring", "2024-03", "2024"]
 
 
+def test_looking_products_up(cli):
+    cli("refresh-sales --input IN --warehouse STORE")
+    cli("summarize-sales --warehouse STORE")
+    totals = cli("sales-totals --warehouse STORE --products tee cap")
+    assert totals == {"total_qty": 3, "total_revenue": 300, "order_count": 2}
+    assert exported(cli("product-seasons --warehouse STORE --products cap --output OUT"), "season") == ["winter"]
+    assert exported(cli("attach-rates --warehouse STORE --limit 1 --output OUT"), "attach_rate") == [0.5]
+
+
+def test_every_command_is_run_here():
+    source = Path(__file__).read_text("utf-8")
+    assert [command.name for command in COMMANDS if f'"{command.name} --' not in source] == []
+
+
 def test_named_queries(cli):
     assert cli("query --name customer_kpis --input IN")["columns"][0] == "customers"
     fresh = cli("query --name data_availability --input IN --set as_of=2024-03-04 --output OUT")
