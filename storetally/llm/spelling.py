@@ -10,6 +10,7 @@ way until it is small. Every near pair counts in exactly one cell, and no pair i
 ordered by frequency, so a word's best neighbour is the lowest bit of its answer.
 """
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 from itertools import pairwise
@@ -18,10 +19,10 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storetally.llm.corpus import whole_text
+from storetally.llm.corpus import per_text, whole_text
 from storetally.llm.text_blocks import run_starts, whole_runs
 from storetally.scaling import join_lookup, number_rows
 from storetally.storage import materialize
@@ -47,10 +48,39 @@ def letter_runs(docs: DataFrame, min_length: int = 1) -> DataFrame:
 
     Null and empty texts have none, long ones are read whole, and a repeated row gives its words again.
     """
-    runs = F.regexp_extract_all(whole_text(), F.lit(f"{LETTER}{{{min_length},}}+"), 0)
-    run = F.col("run")
-    lowered = F.when(run.rlike("[A-Z]"), F.translate(run, ascii_uppercase, ascii_lowercase)).otherwise(run)
-    return docs.select("doc_id", F.explode(runs).alias("run")).select("doc_id", lowered.alias("word"))
+    runs = F.regexp_extract_all(whole_text(), F.lit(_run_pattern(min_length)), 0)
+    return docs.select("doc_id", F.explode(runs).alias("run")).select("doc_id", _as_word(F.col("run")))
+
+
+def variant_spans(docs: DataFrame, variants: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """Every place where a document uses a word to which :func:`group_variants` gave a form.
+
+    A row has the ``doc_id``, the ``start`` and exclusive ``end`` in code points, the ``word`` and its ``root``. The
+    variants may come from another corpus. Null and empty texts have no places, long ones are read whole, a repeated row
+    gives its places again, other columns are not read, and no documents give no rows.
+    """
+    pattern = _run_pattern(min_length)
+
+    def find_starts(texts: pa.Array) -> dict[str, list]:
+        return {"start": [[run.start() for run in re.finditer(pattern, text)] for text in texts.to_pylist()]}
+
+    runs = F.regexp_extract_all(whole_text(), F.lit(pattern), 0).alias("run")
+    starts = per_text(find_starts, "start array<int>", "text")["start"].alias("start")
+    places = docs.select("doc_id", runs, starts).select("doc_id", F.inline(F.arrays_zip("run", "start")))
+    words = places.select("doc_id", "start", _as_word(F.col("run")))
+
+    rooted = materialize(variants.where(F.isnotnull("form")).select("word", "root"))
+    # The hot words of a text are not among the variants, so their shares have to come from a sample of the places.
+    found = join_lookup(words, rooted, ["word"], "doc_id")
+    return found.select("doc_id", "start", (F.col("start") + F.length("word")).alias("end"), "word", "root")
+
+
+def _run_pattern(min_length: int) -> str:
+    return f"{LETTER}{{{min_length},}}+"
+
+
+def _as_word(run: Column) -> Column:
+    return F.when(run.rlike("[A-Z]"), F.translate(run, ascii_uppercase, ascii_lowercase)).otherwise(run).alias("word")
 
 
 def count_words(runs: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:

@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from storetally.llm.spelling import group_variants, spelling_variants
+from storetally.llm.spelling import group_variants, spelling_variants, variant_spans
 from tests.llm.texts import DOCS, ODD_ROWS, prose, with_clashes
 from tests.support import tuples
 
@@ -64,5 +64,22 @@ def test_documents_with_odd_rows(rows):
     assert tuples(spelling_variants(with_clashes(rows(DOCS, *records)))) == expected
 
 
+def test_every_use_of_a_variant_is_found_at_its_code_points(rows, as_if_large):
+    # The misspellings are made up for the test.
+    records = [*ODD_ROWS, *[(1, "🔥 Colour, 가colour×colours; colouré COLOUR")] * 2]
+    roots = {"colour": "color", "ingbre": "ingbres"}
+    listed = [*((word, root, root) for word, root in roots.items()), ("colours", None, "colours")]
+    variants = rows("word: string, form: string, root: string", *listed)
+    expected = Counter(
+        (doc_id, *run.span(), run[0].lower(), roots[run[0].lower()])
+        for doc_id, text, *_ in records
+        for run in re.finditer("[A-Za-z\xc0-\xff]+", text or "")
+        if run[0].lower() in roots
+    )
+    found = tuples(variant_spans(with_clashes(rows(DOCS, *records)), variants))
+    assert Counter(found) == expected and expected[1, 2, 8, "colour", "color"] == 2 and len(found) > 100
+
+
 def test_no_documents(rows):
-    assert spelling_variants(rows(DOCS)).isEmpty()
+    variants = spelling_variants(rows(DOCS))
+    assert variants.isEmpty() and variant_spans(rows(DOCS), variants).isEmpty()
