@@ -107,6 +107,23 @@ def word_table(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     return counts.mapInArrow(encode_words, "word string, n long, ids array<int>")
 
 
+def piece_table(spark: SparkSession, tokenizer: BpeTokenizer) -> DataFrame:
+    """Every ``id`` of the vocabulary with the bytes of its ``piece``."""
+    ids = pa.array(tokenizer.pieces.keys(), pa.int32())
+    return spark.createDataFrame(pa.table({"id": ids, "piece": list(tokenizer.pieces.values())}))
+
+
+def vocabulary_usage(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
+    """The :func:`piece_table` with each id's occurrences ``n`` in the encoded documents; 0 marks one never trained on.
+
+    The counts come from the distinct words alone, so no position is joined back. Null and empty texts add nothing, long
+    ones count whole, repeated rows count again, other columns are not read, and without documents every ``n`` is 0.
+    """
+    tokens = word_table(docs, tokenizer).select(F.explode("ids").alias("id"), "n")
+    counts = tokens.groupBy("id").agg(F.sum("n").alias("n"))
+    return piece_table(docs.sparkSession, tokenizer).join(counts, "id", "left").fillna(0)
+
+
 def encode_documents(docs: DataFrame, tokenizer: BpeTokenizer, frequent_bytes: int = FREQUENT_BYTES) -> DataFrame:
     """Give every row's ``doc_id`` and the ``ids`` of its whole text, however long. No special tokens are added.
 
@@ -165,9 +182,8 @@ def _with_ids(docs: DataFrame, tokenizer: BpeTokenizer, frequent_bytes: int) ->
 
 def _decoded(tokens: DataFrame, tokenizer: BpeTokenizer, **others: Combine) -> DataFrame:
     """From rows of ids :func:`_by_position`, each document with its ``text`` and the ``others`` gathered too."""
-    listed = pa.table({"id": pa.array(tokenizer.pieces.keys(), pa.int32()), "text": list(tokenizer.pieces.values())})
     # One row per entry of the vocabulary, so safe to broadcast.
-    pieces = F.broadcast(materialize(tokens.sparkSession.createDataFrame(listed)))
+    pieces = F.broadcast(materialize(piece_table(tokens.sparkSession, tokenizer)))
     tokens, found = _join_each(tokens, _items(), pieces)
     separator = tokenizer.separator
     text = F.concat_ws(separator.decode(), *(piece.cast("string") for piece in found)).cast("binary")

@@ -14,6 +14,7 @@ from storetally.llm.bpe import (
     encode_documents,
     encoded_documents,
     round_trip,
+    vocabulary_usage,
     word_table,
 )
 from storetally.llm.tokenizer_files import read_tokenizer_file
@@ -59,6 +60,14 @@ def test_each_distinct_word_has_one_row(rows):
     assert tuples(table, "word", "n") == [("a", 3), ("b", 2)]
 
 
+@pytest.mark.parametrize("name", [WORD_ENDS, BYTE_LEVEL])
+def test_the_usage_of_the_vocabulary_is_that_of_the_whole_texts(rows, name):
+    records, tokenizer = [*tricky_rows(300), *ODD_ROWS], BpeTokenizer.read(name)
+    seen = Counter(number for ids, _ in by_library(name, [record[1] for record in records]) for number in ids)
+    usage = vocabulary_usage(with_clashes(rows(DOCS, *records)), tokenizer)
+    assert tuples(usage) == sorted((number, piece, seen[number]) for number, piece in tokenizer.pieces.items())
+
+
 def test_decoding_skips_unknown_ids_and_mends_broken_characters(rows):
     library = Tokenizer.from_buffer(read_tokenizer_file(BYTE_LEVEL))
     broken = library.encode("a🔥b").ids[:2]
@@ -79,3 +88,4 @@ def test_no_documents(rows):
     tokenizer = BpeTokenizer.read(WORD_ENDS)
     assert decode_documents(encode_documents(rows(DOCS), tokenizer), tokenizer).isEmpty()
     assert round_trip(rows(DOCS), tokenizer).isEmpty()
+    assert tuples(vocabulary_usage(rows(DOCS), tokenizer).groupBy("n").count()) == [(0, len(tokenizer.pieces))]
