@@ -152,6 +152,27 @@ def aligned_groups(aligned: DataFrame, a: Vocabulary) -> DataFrame:
     return aligned.select("doc_id", *IDS, *SIZES).mapInArrow(spell_out, schema)
 
 
+def carried_scores(scores: Column, from_sizes: str = "a_sizes", to_sizes: str = "b_sizes") -> Column:
+    """On rows of :func:`align_tokens`, turn an additive score per token of one side into one per token of the other.
+
+    The tokens of a group share its sum evenly, so the log-probability of every stretch between two cuts is kept. A null
+    score makes its group null. A null list, or one that has not exactly one score per token, gives null. A text without
+    tokens has an empty list, every row is taken alone and whole, and nothing is shuffled.
+    """
+
+    def carry(given: pa.ListScalar, in_from: np.ndarray, in_to: np.ndarray) -> np.ndarray | None:
+        if not given.is_valid or len(given) != in_from.sum():
+            return None
+        groups = Ragged.of_sizes(given.values.to_numpy(zero_copy_only=False), in_from)
+        return np.repeat(np.bincount(groups.owners, groups.values) / in_to, in_to)
+
+    def carry_scores(given: pa.Array, in_from: pa.Array, in_to: pa.Array) -> pa.Array:
+        carried = map(carry, given, _ragged(in_from).lists(), _ragged(in_to).lists())
+        return pa.array(carried, pa.list_(pa.float64()), from_pandas=True)
+
+    return F.arrow_udf(carry_scores, "array<double>")(scores.cast("array<double>"), from_sizes, to_sizes)
+
+
 def _aligned(
     docs: DataFrame, a: Vocabulary, b: Vocabulary, range_bytes: int, fan_in: int, finish: Finish, fields: str
 ) -> DataFrame:

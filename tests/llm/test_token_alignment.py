@@ -16,6 +16,7 @@ from storetally.llm.token_alignment import (
     Vocabulary,
     align_tokens,
     aligned_groups,
+    carried_scores,
     compose,
     document_alignments,
     empty_fragment,
@@ -134,3 +135,24 @@ def test_a_tokenizer_that_changes_texts_is_refused():
 def test_no_documents(spark, tmp_path):
     pq.write_table(arrow_table(DOCS, []), tmp_path / "documents.parquet")
     assert document_alignments(spark, str(tmp_path)).isEmpty()
+
+
+def test_each_group_keeps_its_sum_when_scores_are_carried_over(rows):
+    records = [*tricky_rows(200), *UNFAITHFUL, *ODD_ROWS]
+    aligned = align_tokens(rows(DOCS, *records), Vocabulary.read(A_FILE), Vocabulary.read(B_FILE))
+    there, back = carried_scores(F.col("a_ids")), carried_scores(F.col("b_ids"), "b_sizes", "a_sizes")
+
+    def shared_out(groups: list, side: int) -> tuple:
+        return tuple(sum(group[side]) / len(group[1 - side]) for group in groups for _ in group[1 - side])
+
+    found = Counter((doc_id, *map(tuple, lists)) for doc_id, *lists in aligned.select("doc_id", there, back).collect())
+    assert found == Counter((doc_id, *(shared_out(groups_of(text), s) for s in (0, 1))) for doc_id, text, *_ in records)
+
+
+def test_null_scores_and_lists_of_the_wrong_length(rows):
+    listed = [[1.0, None, 3.0], None, [1.0], []]
+    fields = "n: int, scores: array<double>, a_sizes: array<int>, b_sizes: array<int>"
+    aligned = rows(fields, *((n, scores, [2, 1], [1, 2]) for n, scores in enumerate(listed)))
+    carried = aligned.select("n", carried_scores(F.col("scores")))
+    assert tuples(carried) == [(0, [None, 1.5, 1.5]), (1, None), (2, None), (3, None)]
+    assert rows(fields).select(carried_scores(F.col("scores"))).collect() == []
