@@ -14,12 +14,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetally.llm.corpus import text_key, whole_text, without
+from storetally.llm.corpus import BROADCAST_KEYS, text_key, whole_text, without
 from storetally.scaling import join_lookup
 from storetally.storage import materialize
 
-# However large the benchmark, it has at most this many fingerprints per window length, so they can be broadcast.
-FINGERPRINTS = 2**24
 SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 DOCUMENT = ["doc_id", "text_key"]
 
@@ -44,10 +42,13 @@ def plain_words(text: Column | str) -> Column:
     return F.array_remove(F.split(F.translate(whole_text(text), string.ascii_uppercase + SEPARATORS, spaced), " "), "")
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5, broadcast_up_to: int = BROADCAST_KEYS
+) -> DataFrame:
     """Find every occurrence of ``window`` consecutive words of a benchmark item (``item_id``, ``text``).
 
-    An item with fewer words is one window, and one with none is ignored. ``gram`` affects only the speed.
+    An item with fewer words is one window, and one with none is ignored. ``gram`` affects only the speed, as does
+    ``broadcast_up_to``: the benchmark's fingerprints are counted, and more than that many are joined in a shuffle.
     Every row gets ``doc_id``, ``text_key``, ``n_words``, ``n_hit`` (words inside an occurrence), their longest
     ``spans`` (word positions from 0, end exclusive), the ``item_ids`` as sorted strings, and ``contaminated``.
 
@@ -60,7 +61,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     windows = materialize(_item_windows(benchmark, window))
     schemes = _schemes({length for (length,) in windows.select("length").distinct().collect()}, window, gram)
 
-    seeds = materialize(_seeds(docs, windows, schemes))
+    known = materialize(reduce(DataFrame.unionByName, (scheme.of_benchmark(windows) for scheme in schemes)))
+    find_seeds = _seeds_by_broadcast if known.count() <= broadcast_up_to else _seeds_by_shuffle
+    seeds = materialize(find_seeds(docs, known, schemes))
     candidates = reduce(DataFrame.unionByName, (scheme.extend(seeds) for scheme in schemes))
     occurrences = join_lookup(candidates, windows, ["passage"], "place")
     documents = seeds.where(F.col("start") == 0).select(*DOCUMENT, "n_words")
@@ -90,15 +93,23 @@ class _Winnowing:
         return rows.withColumn(self.column("hashes"), F.transform("words", lambda _, at: self._hash_words(at)))
 
     def fingerprint(self) -> Column:
-        """The fingerprint of the window at ``start``."""
-        return F.pmod(self._lowest(), F.lit(FINGERPRINTS))
+        """The lowest hash among the k-grams of the window at ``start``."""
+        if self.grams_per_window == 1:
+            return self._hash_words(F.col("start"))
+        return F.least(*map(self._hash, range(self.grams_per_window)))
+
+    def of_benchmark(self, windows: DataFrame) -> DataFrame:
+        """The distinct ``fingerprint`` values of the windows with these lengths, the first of which is ``shortest``."""
+        passages = windows.where(F.col("length").isin(*self.lengths))
+        passages = self.with_hashes(passages.select(F.split("passage", " ").alias("words"), F.lit(0).alias("start")))
+        return passages.select(F.lit(self.lengths[0]), self.fingerprint()).toDF("shortest", "fingerprint").distinct()
 
     def selects(self) -> Column:
         """Whether the window's lowest k-gram, the rightmost on a tie, is another than that of the window before."""
         if self.grams_per_window == 1:
             return F.lit(True)
         entered, left = self._hash(self.grams_per_window - 1), self._hash(-1)
-        return (F.col("start") == 0) | (entered == self._lowest()) | (left < self._lowest())
+        return (F.col("start") == 0) | (entered == self.fingerprint()) | (left < self.fingerprint())
 
     def extend(self, seeds: DataFrame) -> DataFrame:
         """For each hit, the passages of all windows that its k-gram can be the lowest of."""
@@ -118,11 +129,6 @@ class _Winnowing:
     def _hash(self, step: int) -> Column:
         return F.get(self.column("hashes"), F.col("start") + step)
 
-    def _lowest(self) -> Column:
-        if self.grams_per_window == 1:
-            return self._hash_words(F.col("start"))
-        return F.least(*map(self._hash, range(self.grams_per_window)))
-
 
 def _schemes(lengths: set[int], window: int, gram: int) -> list[_Winnowing]:
     """Whole windows are winnowed. Shorter items are found by their first words, those of similar length together."""
@@ -141,29 +147,58 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return windows.where(F.col("passage") != "").groupBy("passage", "length").agg(holders.alias("item_ids"))
 
 
-def _seeds(docs: DataFrame, windows: DataFrame, schemes: list[_Winnowing]) -> DataFrame:
-    """The positions whose fingerprint the benchmark has, with the words after them, and every document's first.
+def _positions(docs: DataFrame, schemes: list[_Winnowing]) -> DataFrame:
+    """A row for each ``start`` of a word, and at least one per document, with the fingerprints that it is selected for.
 
-    From the positions on, all steps run in one piece of generated code, which shares a document's arrays between
-    its positions instead of copying them. Keep lambda functions out of those steps.
+    From here on, all steps run in one piece of generated code, which shares a document's arrays between its positions
+    instead of copying them. Keep lambda functions out of those steps.
     """
     rows = docs.select("doc_id", text_key().alias("text_key"), plain_words("text").alias("words"))
     for scheme in schemes:
         rows = scheme.with_hashes(rows)
     rows = rows.select("*", F.posexplode_outer("words").alias("start", "word")).fillna(0, ["start"])
+    selected = {scheme.column("fingerprint"): F.when(scheme.selects(), scheme.fingerprint()) for scheme in schemes}
+    return rows.withColumns(selected)
 
+
+def _seeds_by_broadcast(docs: DataFrame, known: DataFrame, schemes: list[_Winnowing]) -> DataFrame:
+    """The :func:`_seeds` for a benchmark whose fingerprints every task can hold. Nothing is shuffled."""
+    rows = _positions(docs, schemes)
     for scheme in schemes:
-        name = scheme.column("fingerprint")
-        passages = windows.where(F.col("length").isin(*scheme.lengths))
-        passages = scheme.with_hashes(passages.select(F.split("passage", " ").alias("words"), F.lit(0).alias("start")))
-        known = passages.select(scheme.fingerprint().alias(name), F.lit(True).alias(scheme.column("hit"))).distinct()
-        rows = rows.withColumn(name, F.when(scheme.selects(), scheme.fingerprint()))
-        rows = rows.join(F.broadcast(known), name, "left")
+        name, own = scheme.column("fingerprint"), known.where(F.col("shortest") == scheme.lengths[0])
+        hits = own.select("fingerprint", F.lit(True)).toDF(name, scheme.column("hit"))
+        rows = rows.join(F.broadcast(hits), name, "left")
+    return _seeds(rows, schemes)
+
+
+def _seeds_by_shuffle(docs: DataFrame, known: DataFrame, schemes: list[_Winnowing]) -> DataFrame:
+    """The :func:`_seeds` for a benchmark of any size.
+
+    The selected positions travel without their words, salted where a fingerprint is frequent. Those that hit go back to
+    their text, as one list that is no longer than it, and every scheme then extends them.
+    """
+    fingerprints = F.explode(F.array(*(scheme.column("fingerprint") for scheme in schemes))).alias("fingerprint")
+    selected = _positions(docs, schemes).select(*DOCUMENT, "start", fingerprints).where(F.isnotnull("fingerprint"))
+    placed = selected.withColumn("place", F.xxhash64(*DOCUMENT, "start"))
+    hits = join_lookup(placed, known.select("fingerprint"), ["fingerprint"], "place", "left_semi")
+
+    document = F.struct(*DOCUMENT).alias("document")
+    starts = hits.groupBy(document).agg(F.collect_set("start").alias("starts"))
+    texts = docs.select("doc_id", text_key().alias("text_key"), "text").select(document, "text")
+    met = texts.join(starts, "document", "left").select(
+        "document.*", plain_words("text").alias("words"), F.coalesce("starts", F.array()).alias("starts")
+    )
+    rows = met.withColumn("start", F.explode(F.array_union("starts", F.array(F.lit(0)))))
+    is_hit = (F.col("start") > 0) | F.array_contains("starts", 0)
+    return _seeds(rows.withColumns({scheme.column("hit"): is_hit for scheme in schemes}), schemes)
+
 
+def _seeds(positions: DataFrame, schemes: list[_Winnowing]) -> DataFrame:
+    """The positions whose fingerprint the benchmark has, with the words after them, and every document's first."""
     hits = [F.col(scheme.column("hit")) for scheme in schemes]
     reach = max(scheme.grams_per_window - 1 + max(scheme.lengths) for scheme in schemes)
     context = F.when(reduce(or_, hits), F.slice("words", F.col("start") + 1, reach))
-    wanted, n_words = rows.where(reduce(or_, hits, F.col("start") == 0)), F.size("words").cast("long")
+    wanted, n_words = positions.where(reduce(or_, hits, F.col("start") == 0)), F.size("words").cast("long")
     return wanted.select(*DOCUMENT, n_words.alias("n_words"), "start", *hits, context.alias("context"))
 
 

@@ -12,6 +12,8 @@ from storetally.storage import materialize
 from tests.llm.texts import BENCHMARK, DOCS, LONG_TEXT, LONG_WORDS, ODD_ROWS, prose, with_clashes
 from tests.support import assert_same_rows, physical_plan, tuples
 
+broadcast_or_shuffled = pytest.mark.parametrize("broadcast_up_to", [10**6, -1])
+
 
 def words_of(text: str | None) -> tuple[str, ...]:
     return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode()))
@@ -29,8 +31,9 @@ def searched_plainly(text: str | None, items: list[tuple], window: int) -> tuple
     return len(words), sorted(hit), sorted(str(item_id) for item_id in quoted - {None})
 
 
+@broadcast_or_shuffled
 @pytest.mark.parametrize("window, gram", [(10, 5), (6, 1)])
-def test_winnowing_misses_nothing_even_where_hashes_tie(rows, as_if_large, window, gram):
+def test_winnowing_misses_nothing_even_where_hashes_tie(rows, as_if_large, window, gram, broadcast_up_to):
     chance = Random(window)
 
     def text(words: int) -> str:
@@ -41,7 +44,8 @@ def test_winnowing_misses_nothing_even_where_hashes_tie(rows, as_if_large, windo
     docs = [(n, text(chance.randrange(150))) for n in range(150)] + [(200, "a " * 40), (201, "solo"), (202, "solos")]
     docs += [(300 + n, f"{text(n)}{item}{text(n % 2)}") for n, (_, item) in enumerate(items)]
 
-    found = find_contamination(rows(DOCS, *docs), rows(BENCHMARK, *items), window, gram).orderBy("doc_id").collect()
+    found = find_contamination(rows(DOCS, *docs), rows(BENCHMARK, *items), window, gram, broadcast_up_to)
+    found = found.orderBy("doc_id").collect()
     assert len(found) == len(docs)
     for row, (_, body) in zip(found, docs):
         covered = [word for span in row.spans for word in range(*span)]
@@ -49,7 +53,8 @@ def test_winnowing_misses_nothing_even_where_hashes_tie(rows, as_if_large, windo
         assert (row.n_hit, row.contaminated) == (len(covered), bool(covered))
 
 
-def test_odd_rows_without_any_python(rows, monkeypatch):
+@broadcast_or_shuffled
+def test_odd_rows_without_any_python(rows, monkeypatch, broadcast_up_to):
     plans = []
 
     def recorded(step):
@@ -58,7 +63,8 @@ def test_odd_rows_without_any_python(rows, monkeypatch):
 
     monkeypatch.setattr(decontamination, "materialize", recorded)
     items = rows(BENCHMARK, (1, " ".join(LONG_TEXT.split()[-5000:])), (2, prose("twice")), (3, prose("no id")))
-    found = find_contamination(with_clashes(rows(DOCS, *ODD_ROWS)), with_clashes(items))
+    docs = with_clashes(rows(DOCS, *ODD_ROWS))
+    found = find_contamination(docs, with_clashes(items), broadcast_up_to=broadcast_up_to)
     assert tuples(found, "doc_id", "n_words", "n_hit", "item_ids") == [
         (None, 80, 80, ["3"]),
         *((doc_id, 0, 0, []) for doc_id in (9001, 9002, 9003)),
@@ -69,10 +75,11 @@ def test_odd_rows_without_any_python(rows, monkeypatch):
     assert not re.search("Python|Pandas|InArrow", "".join([*plans, physical_plan(found)]))
 
 
-def test_empty_tables(rows):
-    found = find_contamination(rows(DOCS, (1, "a b")), rows(BENCHMARK))
+@broadcast_or_shuffled
+def test_empty_tables(rows, broadcast_up_to):
+    found = find_contamination(rows(DOCS, (1, "a b")), rows(BENCHMARK), broadcast_up_to=broadcast_up_to)
     assert tuples(found, "n_words", "contaminated") == [(2, False)]
-    assert find_contamination(rows(DOCS), rows(BENCHMARK, (1, "a b"))).isEmpty()
+    assert find_contamination(rows(DOCS), rows(BENCHMARK, (1, "a b")), broadcast_up_to=broadcast_up_to).isEmpty()
 
 
 def test_the_sample_equals_its_sql(spark, sample_dir):
