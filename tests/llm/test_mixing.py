@@ -18,11 +18,12 @@ def test_an_excess_is_shared_again_until_no_target_is_above_its_limit():
     assert source_targets(weights, limits, 10_000) == limits | {"e": 0}
 
 
+@pytest.mark.parametrize("max_repeats, pattern_sizes", [(1, [2, 4, 8]), (3, [1, 1, 2])])
 @pytest.mark.parametrize("seed", range(12))
-def test_the_flow_is_the_cheapest_of_all_largest_ones(seed):
+def test_the_flow_is_the_cheapest_of_all_largest_ones(seed, max_repeats, pattern_sizes):
     chance = Random(seed)
     patterns = chance.sample([("a",), ("b",), ("c",), ("a", "b"), ("b", "c"), ("a", "c")], 4)
-    sizes = {pattern: chance.choice([2, 4, 8]) for pattern in patterns}
+    sizes = {pattern: chance.choice(pattern_sizes) for pattern in patterns}
     quotas = {source: chance.randrange(5) for source in "abc"}
 
     def judged(flow: dict) -> tuple | None:
@@ -30,13 +31,14 @@ def test_the_flow_is_the_cheapest_of_all_largest_ones(seed):
         for (pattern, source), words in flow.items():
             given[pattern] += words
             got[source] += words
-        if any(given[pattern] > sizes[pattern] for pattern in sizes) or any(got[name] > quotas[name] for name in got):
+        overdrawn = any(given[pattern] > max_repeats * sizes[pattern] for pattern in sizes)
+        if overdrawn or any(got[name] > quotas[name] for name in got):
             return None
         return -got.total(), sum(words * (words + 1) / sizes[pattern] for pattern, words in given.items())
 
     arcs = [(pattern, source) for pattern in patterns for source in pattern]
     every_flow = (dict(zip(arcs, words)) for words in product(*(range(quotas[source] + 1) for _, source in arcs)))
-    routed = route_words(sizes, quotas, max_repeats=1)
+    routed = route_words(sizes, quotas, max_repeats)
     assert judged({(pattern, source): routed[pattern][source] for pattern, source in arcs}) == min(
         filter(None, map(judged, every_flow))
     )
