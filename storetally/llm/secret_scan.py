@@ -30,14 +30,21 @@ from storetally.storage import materialize
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the fixed rules find."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the fixed rules find.
+
+    Each is listed as its whole match, so an assignment begins at its name.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
+    def placed(span: Column) -> Column:
+        order = span.match_start, F.array_position(F.lit([*RULES, LEARNED]), span.kind), span.end
+        return F.struct(*order, F.concat_ws(":", span.kind, span.match_start, span.end).alias("entry"))
+
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        return F.array_join(F.sort_array(F.transform(spans, placed))["entry"], ",")
 
     return scan_secrets(docs, bootstrap_secret_model(docs)).select(
         "doc_id",
@@ -94,15 +101,20 @@ class Candidate(NamedTuple):
         return cls(text[max(start - LEFT_CONTEXT, 0) : start], text[start:end], text[end : end + RIGHT_CONTEXT])
 
 
-def rule_spans(text: str) -> list[Span]:
-    """The certain secrets by start and then kind. Matches of one kind never overlap."""
+def rule_matches(text: str) -> dict[Span, int]:
+    """The :func:`rule_spans` in their order, each with the start of its pattern's whole match."""
     found = (
-        Span(kind, *match.span(pattern.groups))
+        (Span(kind, *match.span(pattern.groups)), match.start())
         for kind, (pattern, least) in RULES.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= least
     )
-    return sorted(found, key=lambda span: span.start)
+    return dict(sorted(found, key=lambda entry: entry[0].start))
+
+
+def rule_spans(text: str) -> list[Span]:
+    """The certain secrets by start and then kind. Matches of one kind never overlap."""
+    return list(rule_matches(text))
 
 
 def candidate_spans(text: str) -> list[tuple[int, int]]:
@@ -239,7 +251,7 @@ def _windows(parts: Ragged, start: int, end: int) -> np.ndarray:
 
 LEARNED = "model"
 MARKER = "[REDACTED]"
-SPANS = "spans array<struct<kind: string, start: long, end: long, probability: double>>"
+SPANS = "spans array<struct<kind: string, start: long, end: long, probability: double, match_start: long>>"
 # One value in this many is kept out of training, for calibration.
 CALIBRATION_FOLDS = 4
 LOGIT_RANGE = 32.0
@@ -254,21 +266,22 @@ class SecretModel:
     intercept: float
     threshold: float
 
-    def find(self, texts: pa.Array) -> list[list[tuple[str, int, int, float]]]:
-        """Each text's (kind, start, end, probability) by start; at one start, the rules' come before the network's."""
+    def find(self, texts: pa.Array) -> list[list[tuple[str, int, int, float, int]]]:
+        """Each text's (kind, start, end, probability, match_start) by start; at one start, the rules' come first."""
         places, candidates = [], []
         for row in np.flatnonzero(pc.match_substring_regex(texts, ANY_SIGN)):
             text = texts[row].as_py()
-            certain = rule_spans(text)
+            match_starts = rule_matches(text)
+            certain = list(match_starts)
             spans = certain + [Span(LEARNED, *span) for span in uncovered(candidate_spans(text), certain)]
             for span in sorted(spans, key=lambda span: span.start):
-                places.append((row, span))
+                places.append((row, span, match_starts.get(span, span.start)))
                 candidates.append(Candidate.at(text, span.start, span.end))
 
         found = [[] for _ in range(len(texts))]
-        for (row, span), logit in zip(places, self.network.logits(candidates).tolist()):
+        for (row, span, match_start), logit in zip(places, self.network.logits(candidates).tolist()):
             if span.kind != LEARNED or logit >= self.threshold:
-                found[row].append((*span, sigmoid(self.slope * logit + self.intercept)))
+                found[row].append((*span, sigmoid(self.slope * logit + self.intercept), match_start))
         return found
 
 
@@ -317,7 +330,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Give every row ``doc_id`` and its ``spans``: ``kind``, ``start``, ``end`` and the network's ``probability``.
 
     Positions are code points, with the end exclusive. Spans of the rules (``assign``, ``access``, ``hex``) are always
-    reported, and may overlap across kinds; the network adds those of kind ``model``.
+    reported, and may overlap across kinds; the network adds those of kind ``model``. A span covers the secret alone.
+    Its ``match_start`` is where the whole match begins: at the name of an assignment, and otherwise at ``start``.
 
     Null and empty texts have no spans, and long texts and candidates are read whole. Only the text is looked at, so
     repeated rows and rows without an id each get a result. No documents, no rows.
@@ -344,9 +358,9 @@ def redact_secrets(docs: DataFrame, model: SecretModel, marker: str = MARKER) ->
     return docs.withColumns({name: F.coalesce(updates[name], name) for name in updates if name in docs.columns})
 
 
-def _redacted(text: str, spans: list[tuple[str, int, int, float]], marker: str) -> str:
+def _redacted(text: str, spans: list[tuple[str, int, int, float, int]], marker: str) -> str:
     pieces, done = [], 0
-    for _, start, end, _ in spans:
+    for _, start, end, *_ in spans:
         if start >= done:
             pieces += [text[done:start], marker]
         done = max(done, end)

@@ -7,6 +7,7 @@ import time
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,8 +31,8 @@ from tests.support import arrow_table, tuples
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def matched_plainly(text: str) -> list[tuple]:
-    spans = [("assign", *m.span(2)) for m in re.finditer(ASSIGN, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 6]
+def matched_plainly(text: str, group: int = 2) -> list[tuple]:
+    spans = [("assign", *m.span(group)) for m in re.finditer(ASSIGN, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -136,11 +137,26 @@ def test_findings_need_both_labels(rows):
         fit_secret_model([findings])
 
 
+def test_documents_list_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    cases = {
+        '🔥 Token = "' + "0123456789abcdef" * 2: (1, 0, 1, "assign:2:43,hex:11:43"),
+        "api_key:AKIA" + "Z" * 16: (1, 1, 0, "assign:0:28,access:8:28"),
+        "f" * 24 + "apikey=abcdef": (1, 0, 1, "hex:0:25,assign:24:37"),
+        "password = short": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    pq.write_table(arrow_table(DOCS, list(enumerate(cases))), tmp_path / "documents.parquet")
+    found = document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, (*counts, listed) in zip(found, cases.values(), strict=True):
+        assert row[1:5] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("model")) == listed
+
+
 def test_the_sample_gives_the_rules_spans_and_next_to_nothing_else(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     found = document_secrets(spark, sample_dir).join(docs, "doc_id").collect()
     for row in found:
-        spans = matched_plainly(row.text)
+        spans = matched_plainly(row.text, group=0)
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
