@@ -138,10 +138,10 @@ def answer_product_questions(routed: DataFrame, sales: DataFrame, limit: int = P
 
 
 # --- Competitors: the brands that a question names, or else all of them -----------------------------------------------
+# Spark chooses what to broadcast by its size on disk, where repeated texts and runs of ids take next to no room. So the
+# tables that have a row per question or per analysis are joined with the hint to merge.
 
 ANALYSIS_LABELS = {"highlight": "핵심", "strength": "강점", "gap": "우리의 기회", "immediate_action": "추천 조치"}
-# A question is searched only for the brands whose first characters it holds.
-OPENING_LENGTH = 3
 
 
 def competitor_texts(
@@ -155,13 +155,18 @@ def competitor_texts(
     runs = runs.select("run_id", "report_date", "started_at")
     listed = lists.where(has_products()).select("run_id", "brand", "best_sellers")
     dated = join_lookup(listed, runs, ["run_id"], "brand")
-    brands = materialize(_described(dated.join(analyses, SNAPSHOT_KEY, "left")))
+    brands = materialize(_described(dated.join(analyses.hint("merge"), SNAPSHOT_KEY, "left")))
     named = materialize(_named_brands(questions, brands.select("brand").distinct()))
 
-    unnamed = questions.select("message_id", "asked_at").join(named, "message_id", "left_anti")
+    unnamed = questions.select("message_id", "asked_at").join(named.hint("merge"), "message_id", "left_anti")
     current = with_current_run(unnamed, runs.join(brands.select("run_id").distinct(), "run_id"), "asked_at")
     overviews = join_lookup(current, measured(_overviews(brands, reply_length)), ["run_id"], "message_id")
-    return _latest_lists(named, brands).unionByName(overviews.select("message_id", "report_date", "text"))
+    return _latest_lists(named, brands, reply_length).unionByName(overviews.select("message_id", "report_date", "text"))
+
+
+def _shown(text: Column, reply_length: int | None) -> Column:
+    """As much of the text as a reply can hold, and one character more, by which the reply knows that it goes on."""
+    return (F.substring(text, 1, reply_length + 1) if reply_length else text).alias("text")
 
 
 def _described(brands: DataFrame) -> DataFrame:
@@ -175,18 +180,17 @@ def _described(brands: DataFrame) -> DataFrame:
 
 
 def _named_brands(questions: DataFrame, brands: DataFrame) -> DataFrame:
-    said, name = F.lower("utterance"), F.lower(strip("brand"))
-
-    def pieces(length: int) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.length(said)), lambda start: F.substring(said, start, length))
-
-    openings = F.array_distinct(F.concat(*map(pieces, range(1, OPENING_LENGTH + 1))))
-    asked = questions.select("message_id", "asked_at", "utterance", F.explode(openings).alias("opening"))
-    known = brands.where(name != "").withColumn("opening", F.substring(name, 1, OPENING_LENGTH))
-    return asked.join(known, "opening").where(said.contains(name)).select("message_id", "asked_at", "brand")
+    """A question's pieces of each length that a name has are looked up, so its work does not grow with the brands."""
+    names = materialize(brands.withColumn("name", F.lower(strip("brand"))).where(F.col("name") != ""))
+    lengths = names.agg(F.collect_set(F.length("name"))).scalar()
+    said = questions.select("message_id", "asked_at", F.lower("utterance").alias("said"), lengths.alias("lengths"))
+    pieces = F.array_distinct(F.regexp_extract_all("said", F.format_string("(?s)(?=(.{%d})).", "length"), 1))
+    sized = said.withColumn("length", F.explode("lengths"))
+    asked = sized.select("message_id", "asked_at", F.explode(pieces).alias("name"))
+    return join_lookup(asked, names, ["name"], "message_id").select("message_id", "asked_at", "brand")
 
 
-def _latest_lists(named: DataFrame, brands: DataFrame) -> DataFrame:
+def _latest_lists(named: DataFrame, brands: DataFrame, reply_length: int | None) -> DataFrame:
     """A brand has one list per run, so its history is bounded by the calendar. Longer names come first."""
     fetches = F.sort_array(F.collect_list(F.struct("report_date", "run_id", "started_at")), asc=False)
     histories = measured(brands.groupBy("brand").agg(fetches.alias("fetches")))
@@ -195,7 +199,7 @@ def _latest_lists(named: DataFrame, brands: DataFrame) -> DataFrame:
     texts = join_lookup(chosen.toDF("message_id", "brand", "run_id"), brands, ["run_id", "brand"], "message_id")
     listed = collect_in_order("text", F.struct(-F.length("brand"), "brand"))
     return texts.groupBy("message_id").agg(
-        F.min("report_date").alias("report_date"), F.array_join(listed, "\n\n").alias("text")
+        F.min("report_date").alias("report_date"), _shown(F.array_join(listed, "\n\n"), reply_length)
     )
 
 
@@ -209,7 +213,7 @@ def _overviews(brands: DataFrame, reply_length: int | None) -> DataFrame:
     else:
         lines = ordered_lists(number_rows(listed, ["brand", "run_id"]), "run_id", F.col("line"), "rank", "lines")
     text = render("{report_date} 경쟁사 {brands}곳\n{lines}", lines=F.array_join("lines", "\n"))
-    return counts.join(lines, "run_id").select("run_id", "report_date", text.alias("text"))
+    return counts.join(lines, "run_id").select("run_id", "report_date", _shown(text, reply_length))
 
 
 # --- The text of the reply to every chat question ---------------------------------------------------------------------
@@ -342,9 +346,18 @@ def answerable(routed: DataFrame) -> DataFrame:
     return with_asked_period(routed.where(F.col("route").isin(ANSWER, EMPTY))).withColumn("asked_at", asked_at)
 
 
-def reply_to_questions(questions: DataFrame, runs: DataFrame, topics: DataFrame, tz: str = SHOP_TIME_ZONE) -> DataFrame:
+def reply_to_questions(
+    questions: DataFrame,
+    runs: DataFrame,
+    topics: DataFrame,
+    tz: str = SHOP_TIME_ZONE,
+    own_topics: DataFrame | None = None,
+) -> DataFrame:
     """The ``reply`` to each :func:`answerable` question, at its full length.
 
+    The calendar bounds the ``topics`` that questions share. ``own_topics`` are the :func:`competitor_topics`, which
+    grow with the questions and are therefore never broadcast.
+
     The ``outcome`` is direct, no_data, or needs_model for an open question, whose reply lays out the
     figures that a person or a language model would answer it from.
     """
@@ -358,7 +371,11 @@ def reply_to_questions(questions: DataFrame, runs: DataFrame, topics: DataFrame,
         .otherwise(render("{intent}:{run_id}"))
     )
     asked = with_current_run(questions, runs, "asked_at").withColumn("topic", topic)
-    found = join_lookup(asked, measured(topics), ["topic"], "message_id", "left")
+    has_own = F.lit(False) if own_topics is None else intent == "competitor"
+    found = join_lookup(asked.where(~has_own), measured(topics), ["topic"], "message_id", "left")
+    if own_topics is not None:
+        own = asked.where(has_own).join(own_topics.hint("merge"), "topic", "left")
+        found = found.unionByName(own, allowMissingColumns=True)
 
     text = F.coalesce("text", translate_code(F.col("topic"), FIXED_REPLIES))
     outcome = F.when(text.isNull(), NO_DATA).when(F.col("needs_model"), NEEDS_MODEL)
@@ -461,13 +478,13 @@ class Knowledge:
         questions = materialize(answerable(routed))
         by_run = run_topics(self.stats, self.campaigns, self.briefings)
         topics = [by_run, self.best_sellers, delivery_topic(self.backlog)]
-        about_rivals = questions_about(questions, "competitor")
+        about_rivals, own_topics = questions_about(questions, "competitor"), None
         if not about_rivals.isEmpty():
             known = self.runs, self.competitor_lists, self.competitor_analyses
             texts = competitor_texts(about_rivals, *known, None if model else REPLY_LENGTH)
-            topics.append(competitor_topics(texts))
-        every_topic = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), topics)
-        replies = reply_to_questions(questions, self.runs, every_topic, tz)
+            own_topics = competitor_topics(texts)
+        shared_topics = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), topics)
+        replies = reply_to_questions(questions, self.runs, shared_topics, tz, own_topics)
         if model:
             replies = _with_model_answers(materialize(replies), model)
         return replies.withColumn("reply", for_messenger(F.col("reply")))
@@ -499,7 +516,7 @@ def answer_new_messages(routed: DataFrame, warehouse: Warehouse, model: Language
     table = warehouse["chat_answers"]
     questions = routed.where(F.col("route") == ANSWER).withColumn("received_at", F.lit(None).cast("timestamp"))
     if table.exists():
-        questions = questions.join(table.read(), table.keys, "left_anti")
+        questions = questions.join(table.read().hint("merge"), table.keys, "left_anti")
     table.upsert(Knowledge.stored(warehouse).replies(questions, model))
 
 

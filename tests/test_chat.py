@@ -20,7 +20,7 @@ from storetally.sales import overwrite_product_sales, refresh_sales
 from storetally.streaming import follow_chat_answers
 from tests.records import ad, at, item, line, listing, message, oms_order, order, reply, run
 from tests.shop import Shop
-from tests.support import arrow_table, tuples
+from tests.support import arrow_table, tuples, write_tables
 
 
 def test_odd_payloads_get_defaults(rows):
@@ -216,3 +216,42 @@ def test_streamed_answers_follow_the_stored_tables_and_are_given_once(spark, sho
         (6, "needs_model", None, None, None, []),
     ]
     assert tuples(answers.where(F.col("message_id") == 6), "reply") == [("2024-01-15 경쟁사 1곳\nrival · 1위 hat",)]
+
+
+def test_many_questions_about_many_brands_are_answered_without_a_large_broadcast(
+    spark, data_dir, rows, warehouse, configure, tmp_path
+):
+    # A copy of the overview for each question would take 200 MB in memory, but only a few kilobytes on disk.
+    brands, product, count = [f"brand{number:03}" for number in range(100)], "hat " * 250, 2_000
+    listings = [listing(1, brand, product) for brand in brands]
+    folder = data_dir(daily_runs=[run(1, "2024-03-01")], competitor_listings=listings)
+    run_daily(DailySources.read(spark, folder), warehouse)
+    questions = [message(number, "경쟁사 어때") for number in range(count)]
+    landing = write_tables(tmp_path / "landing", {"chat_messages": questions})
+
+    configure("spark.sql.maxBroadcastTableSize", "100MB")
+    arriving = stream_files(spark, landing, table_schema("chat_messages"))
+    follow_chat_answers(arriving, rows("allowed_users", ("staff",)), warehouse).awaitTermination()
+
+    overview = "\n".join(["2024-03-01 경쟁사 100곳", *(f"{brand} · 1위 {product}" for brand in brands)])
+    expected = [(number, overview[:947] + "...") for number in range(count)]
+    assert tuples(warehouse["chat_answers"].read(), "message_id", "reply") == expected
+
+
+def test_a_brand_is_found_wherever_a_question_holds_its_name(spark, data_dir, warehouse, as_if_large):
+    brands = ["ab", "aba", " ABA ", "abab_1", "abab_12", "a.b", "b\na", "🔥a", "?a", "가", " "]
+    texts = ["ababab_12", "ABAB_1 abab_1", "a.b", "axb 가", "b\na", "🔥🔥a", "가" * 5_000 + "ab"]
+    folder = data_dir(
+        chat_messages=[message(number, f"경쟁사 {text}") for number, text in enumerate(texts)],
+        allowed_users=[("staff",)],
+        daily_runs=[run(1, "2024-03-01")],
+        competitor_listings=[listing(1, brand, "hat") for brand in brands],
+    )
+
+    def listed(text: str) -> str:
+        named = [brand for brand in brands if brand.strip() and brand.strip().lower() in text.lower()]
+        named.sort(key=lambda brand: (-len(brand), brand))
+        return "\n\n".join(f"2024-03-01 {brand} 인기 상품\n1. hat / 1,000원 / 리뷰 0개 (0.0점)" for brand in named)
+
+    replies = answer_chat(spark, folder, warehouse, as_asked=True)
+    assert tuples(replies, "message_id", "reply") == list(enumerate(map(listed, texts)))
